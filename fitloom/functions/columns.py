@@ -1,0 +1,23 @@
+"""Small helpers shared by the column functions."""
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A literal array, map or struct of any length, sent to the JVM in one piece and folded to a constant there."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def expressions(*sql: str) -> list[Column]:
+    """Columns from SQL expressions, for the DataFrame methods that take no strings."""
+    return [F.expr(text) for text in sql]

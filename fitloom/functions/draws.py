@@ -1,0 +1,30 @@
+"""Repeatable random draws.
+
+A draw is a hash of a seed, a label and the row's key. Unlike ``rand()`` it is the same whatever the partitioning and
+after a task is retried. Draws with different labels are independent.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName
+
+
+def shuffle_key(seed: int, label: str, *key: ColumnOrName) -> Column:
+    """A 64-bit value; sorting by it shuffles rows uniformly."""
+    return F.xxhash64(F.lit(f"{label}:{seed}"), *key)
+
+
+def uniform(seed: int, label: str, *key: ColumnOrName) -> Column:
+    """A double drawn uniformly from [0, 1)."""
+    return F.shiftrightunsigned(shuffle_key(seed, label, *key), 11) / float(1 << 53)
+
+
+def uniform_between(low: float, high: float, seed: int, label: str, *key: ColumnOrName) -> Column:
+    """A double drawn uniformly from [low, high)."""
+    return uniform(seed, label, *key) * (high - low) + low
+
+
+def uniform_index(count: ColumnOrName, seed: int, label: str, *key: ColumnOrName) -> Column:
+    """An integer drawn uniformly from 0 to ``count`` - 1."""
+    return F.pmod(shuffle_key(seed, label, *key), count).cast("int")

@@ -1,0 +1,37 @@
+"""Checks for usable numbers. Finite means neither null, NaN nor infinite."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName, as_column
+
+
+def is_finite(value: ColumnOrName) -> Column:
+    """True for a finite number, otherwise false; never null. Spark orders NaN above infinity."""
+    return F.equal_null(F.abs(value) < math.inf, F.lit(True))
+
+
+def all_finite(values: ColumnOrName, length: int | Column) -> Column:
+    """True for an array of exactly ``length`` finite numbers, otherwise false; never null.
+
+    Avoids a lambda so that the check stays in generated code. ``array_contains`` is null when it misses in an array
+    that holds a null, which rules out null entries.
+    """
+    values = as_column(values)
+    within_range = (F.array_max(values) < math.inf) & ~F.array_contains(values, -math.inf)
+    return F.equal_null((F.array_size(values) == length) & within_range, F.lit(True))
+
+
+def all_present(values: ColumnOrName, length: int) -> Column:
+    """True for an array of exactly ``length`` entries of any type, none null; never null itself."""
+    values = as_column(values)
+    lowest = F.get(F.sort_array(values), 0)
+    return F.equal_null(F.array_size(values), F.lit(length)) & F.isnotnull(lowest)
+
+
+def positive_or_null(value: ColumnOrName) -> Column:
+    """The value if it is finite and positive, so that it has a logarithm."""
+    value = as_column(value)
+    return F.when((value > 0) & (value < math.inf), value)

@@ -1,0 +1,58 @@
+"""Moving between Arrow batches and numpy matrices inside tasks, and summing matrices over a table."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_PIECE_LENGTH = 256
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Non-null lists of ``width`` numbers as the rows of a float64 matrix."""
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(lists), width)
+
+
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow list column."""
+    n_rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def run_starts(sorted_keys: np.ndarray) -> np.ndarray:
+    """The positions at which a new key begins."""
+    return np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]][: len(sorted_keys)])
+
+
+def sum_batches(df: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
+    """The flattened sum of a fixed-size statistic over all batches of ``df``; None if it has no rows.
+
+    Each task emits its own total in short pieces, and the pieces are added up by position across the cluster, so
+    only the finished sum is collected.
+    """
+
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            part = statistic(batch).ravel()
+            total = part if total is None else total + part
+        if total is not None:
+            offsets = np.r_[np.arange(0, len(total), _PIECE_LENGTH), len(total)].astype(np.int32)
+            yield pa.record_batch({"offset": offsets[:-1], "piece": pa.ListArray.from_arrays(offsets, total)})
+
+    def add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for offset, piece in zip(batch["offset"].to_pylist(), batch["piece"].to_numpy(zero_copy_only=False)):
+                totals[offset] = totals.get(offset, 0.0) + piece
+        if totals:
+            yield pa.record_batch({"offset": pa.array(list(totals), pa.int32()), "piece": list(totals.values())})
+
+    schema = "offset int, piece array<double>"
+    pieces = df.mapInArrow(task_total, schema).repartition("offset").mapInArrow(add_pieces, schema).toArrow()
+    if pieces.num_rows == 0:
+        return None
+    return pieces.sort_by("offset")["piece"].combine_chunks().flatten().to_numpy()

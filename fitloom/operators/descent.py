@@ -1,0 +1,225 @@
+"""Full-batch gradient descent for least squares, over Spark tables of training rows.
+
+A training row is the array ``[features..., 1, label]`` in a column named ``row``. The mean gradient depends on the
+rows only through their second moments, so one pass over the data serves every update.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.operators.arrays import run_starts, sum_batches, to_lists, to_matrix
+
+ADDITIVE, BROADCAST = "additive", "broadcast"
+ONES_SLOT = -2
+
+
+def error_coefficients(parameters: np.ndarray, intercept_form: str) -> np.ndarray:
+    """The vectors whose dot product with a training row is its prediction error.
+
+    ``parameters`` holds the weights and then the intercept along its last axis. An additive intercept is added to
+    the dot product; a broadcast one is added to every weight.
+    """
+    weights, intercept = parameters[..., :-1], parameters[..., -1:]
+    if intercept_form == BROADCAST:
+        weights, intercept = weights + intercept, np.zeros_like(intercept)
+    elif intercept_form != ADDITIVE:
+        raise ValueError(f"the intercept form must be {ADDITIVE!r} or {BROADCAST!r}, not {intercept_form!r}")
+    return np.concatenate([weights, intercept, -np.ones_like(intercept)], axis=-1)
+
+
+@dataclass(frozen=True)
+class DescentPath:
+    """The parameters after 0, 1, ... updates on ``n_rows`` training rows."""
+
+    parameters: np.ndarray
+    n_rows: int
+
+    @property
+    def final(self) -> np.ndarray:
+        return self.parameters[-1]
+
+
+@dataclass(frozen=True)
+class Descent:
+    """A fixed number of updates with a fixed step size, from the parameters ``start``."""
+
+    start: np.ndarray
+    step_size: float
+    n_updates: int
+    intercept_form: str = ADDITIVE
+
+    @property
+    def row_width(self) -> int:
+        return len(self.start) + 1
+
+    def _iterates(self, mean_row_times_error: Callable[[np.ndarray], np.ndarray], start: np.ndarray):
+        """Yields the parameters before the first update and after each one."""
+        parameters = start
+        yield parameters
+        for _ in range(self.n_updates):
+            with np.errstate(over="ignore", invalid="ignore"):
+                gradient = mean_row_times_error(error_coefficients(parameters, self.intercept_form))[..., :-1]
+                parameters = parameters - self.step_size * gradient
+            yield parameters
+
+    def path_from_moments(self, rows: DataFrame) -> DescentPath | None:
+        """The whole path from a single pass; None without rows."""
+        width = self.row_width
+
+        def products(batch: pa.RecordBatch) -> np.ndarray:
+            matrix = to_matrix(batch["row"], width)
+            return matrix.T @ matrix
+
+        sums = sum_batches(rows.select("row"), products)
+        if sums is None:
+            return None
+        sums = sums.reshape(width, width)
+        n_rows = int(sums[ONES_SLOT, ONES_SLOT])
+        return DescentPath(np.array(list(self._iterates((sums / n_rows).dot, self.start))), n_rows)
+
+    def path_from_passes(self, rows: DataFrame) -> DescentPath | None:
+        """The same path from one pass per update, for vectors too wide for a matrix of moments."""
+        width = self.row_width
+        cached = rows.select("row").persist()
+
+        def mean_row_times_error(coefficients: np.ndarray) -> np.ndarray:
+            def weighted_rows(batch: pa.RecordBatch) -> np.ndarray:
+                matrix = to_matrix(batch["row"], width)
+                return (matrix @ coefficients) @ matrix
+
+            return sum_batches(cached, weighted_rows) / n_rows
+
+        try:
+            n_rows = cached.count()
+            if n_rows == 0:
+                return None
+            return DescentPath(np.array(list(self._iterates(mean_row_times_error, self.start))), n_rows)
+        finally:
+            cached.unpersist()
+
+    def errors_along(self, rows: DataFrame, path: np.ndarray) -> DataFrame:
+        """``updates, mse, mae`` for every point of a path, all from one pass."""
+        width, coefficients = self.row_width, error_coefficients(path, self.intercept_form)
+
+        def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                errors = np.abs(coefficients @ to_matrix(batch["row"], width).T)
+                yield pa.record_batch(
+                    {
+                        "updates": np.arange(len(errors), dtype=np.int32),
+                        "squared": np.square(errors).sum(axis=1),
+                        "absolute": errors.sum(axis=1),
+                        "n": np.full(len(errors), batch.num_rows),
+                    }
+                )
+
+        sums = rows.select("row").mapInArrow(error_sums, "updates int, squared double, absolute double, n bigint")
+        return sums.groupBy("updates").agg(
+            F.expr("sum(squared) / sum(n) AS mse"), F.expr("sum(absolute) / sum(n) AS mae")
+        )
+
+    def per_group(self, rows: DataFrame) -> DataFrame:
+        """One fit per value of the integer column ``key``: ``key, parameters, n_rows, mse``.
+
+        Before the shuffle each task replaces the rows of its large groups by their triangular QR factor, which has
+        the same moments in ``row_width`` rows. A hot group therefore shrinks to a few rows per task, while a small
+        one, whose matrix of moments would outweigh its rows, travels as it is.
+        """
+        width = self.row_width
+
+        def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = _KeyedRows.empty(width)
+            for batch in batches:
+                small, held = held.extended(batch).sorted().split_large()
+                yield small.to_batch()
+            yield held.to_batch()
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = _KeyedRows.empty(width)
+            for batch in batches:
+                seen = held.extended(batch)
+                still_open = seen.keys == seen.keys[-1]
+                held = seen.take(still_open).factored()
+                if not still_open.all():
+                    yield self._fit_groups(seen.take(~still_open))
+            if len(held.keys):
+                yield self._fit_groups(held)
+
+        return (
+            rows.selectExpr("bigint(key) AS key", "row", "1L AS n")
+            .mapInArrow(condense, "key bigint, row array<double>, n bigint")
+            .repartition("key")
+            .sortWithinPartitions("key")
+            .mapInArrow(solve, "key bigint, parameters array<double>, n_rows bigint, mse double")
+        )
+
+    def _fit_groups(self, groups: "_KeyedRows") -> pa.RecordBatch:
+        """Descend for many whole, sorted groups at once."""
+        starts = run_starts(groups.keys)
+        n_rows = np.add.reduceat(groups.counts, starts)
+        moments = np.stack([rows.T @ rows for rows in np.split(groups.rows, starts[1:])]) / n_rows[:, None, None]
+
+        def mean_row_times_error(coefficients: np.ndarray) -> np.ndarray:
+            return (moments @ coefficients[..., None])[..., 0]
+
+        for parameters in self._iterates(mean_row_times_error, np.tile(self.start, (len(starts), 1))):
+            final = parameters
+        coefficients = error_coefficients(final, self.intercept_form)
+        mse = np.maximum((coefficients * mean_row_times_error(coefficients)).sum(axis=1), 0.0)
+        return pa.record_batch(
+            {"key": groups.keys[starts], "parameters": to_lists(final), "n_rows": n_rows, "mse": mse}
+        )
+
+
+@dataclass(frozen=True)
+class _KeyedRows:
+    """Training rows inside a task. A group's ``counts`` sum to the number of rows that it stands for."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+    counts: np.ndarray
+
+    @staticmethod
+    def empty(width: int) -> "_KeyedRows":
+        return _KeyedRows(np.empty(0, np.int64), np.empty((0, width)), np.empty(0, np.int64))
+
+    @staticmethod
+    def joined(parts: list["_KeyedRows"]) -> "_KeyedRows":
+        return _KeyedRows(
+            np.concatenate([part.keys for part in parts]),
+            np.concatenate([part.rows for part in parts]),
+            np.concatenate([part.counts for part in parts]),
+        )
+
+    def extended(self, batch: pa.RecordBatch) -> "_KeyedRows":
+        rows = to_matrix(batch["row"], self.rows.shape[1])
+        return self.joined([self, _KeyedRows(batch["key"].to_numpy(), rows, batch["n"].to_numpy())])
+
+    def take(self, selection: np.ndarray | slice) -> "_KeyedRows":
+        return _KeyedRows(self.keys[selection], self.rows[selection], self.counts[selection])
+
+    def sorted(self) -> "_KeyedRows":
+        return self.take(np.argsort(self.keys, kind="stable"))
+
+    def factored(self) -> "_KeyedRows":
+        """One group as at most as many rows as it has columns."""
+        factor = np.linalg.qr(self.rows, mode="r")
+        counts = np.zeros(len(factor), np.int64)
+        counts[0] = self.counts.sum()
+        return _KeyedRows(self.keys[: len(factor)], factor, counts)
+
+    def split_large(self) -> tuple["_KeyedRows", "_KeyedRows"]:
+        """Sorted rows as the groups that factoring would not shrink, and the factored others."""
+        width, starts = self.rows.shape[1], run_starts(self.keys)
+        sizes = np.diff(starts, append=len(self.keys))
+        large = sizes > width
+        factors = [self.take(slice(start, start + size)).factored() for start, size in zip(starts[large], sizes[large])]
+        return self.take(np.repeat(~large, sizes)), self.joined([self.empty(width), *factors])
+
+    def to_batch(self) -> pa.RecordBatch:
+        return pa.record_batch({"key": self.keys, "row": to_lists(self.rows), "n": self.counts})

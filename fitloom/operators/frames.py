@@ -1,0 +1,28 @@
+"""General DataFrame steps."""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import constant
+
+
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later filters and lambdas read without computing them again.
+
+    The optimiser copies a projected expression into every filter it pushes down, and even into the body of a lambda.
+    It never copies the output of a generator, so the columns are produced by one that emits a single row.
+    """
+    fields = [column.alias(name) for name, column in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
+def transform_fields(df: DataFrame, names: Iterable[str], function: Callable[[Column], Column]) -> DataFrame:
+    """Apply ``function`` to those of the named columns that exist; chainable through ``DataFrame.transform``."""
+    return df.withColumns({name: function(F.col(name)) for name in names if name in df.columns})
+
+
+def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A table of model-sized literal rows, built in the JVM without Python workers."""
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))

@@ -1,0 +1,30 @@
+"""Joins that stay balanced when one key is hot."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.storage import checkpoint
+
+# Tables of a few fixed-width columns stay within some tens of megabytes up to this many rows.
+BROADCAST_ROWS = 500_000
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many facts to few lookup rows per key, in a shape whose hot keys adaptive execution can split.
+
+    Spark splits a skewed join only when both sides come straight from a shuffle, which a side that was just grouped
+    or joined by the same keys does not. Joining on a hash of the keys as well gives both sides a shuffle of their
+    own. A side that turns out small is still broadcast.
+    """
+    route = F.xxhash64(*keys)
+    joined = facts.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
+    return joined.drop("_route")
+
+
+def measured(df: DataFrame, max_broadcast_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """Compute a narrow table once and count it; mark it for broadcast only if the count allows."""
+    stored = checkpoint(df)
+    n_rows = stored.count()
+    return (F.broadcast(stored) if n_rows <= max_broadcast_rows else stored), n_rows

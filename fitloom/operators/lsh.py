@@ -1,0 +1,210 @@
+"""Random-hyperplane hashing for cosine distance (Charikar, STOC 2002), as a Spark ML estimator and model.
+
+A vector's hash is the side of each plane that it lies on. Two vectors are candidates when all signs of at least one
+table agree, so more bits per table make buckets smaller and more tables win back the recall.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import Self
+
+import numpy as np
+from pyspark.ml import Estimator, Model
+from pyspark.ml.linalg import Vector
+from pyspark.ml.param import TypeConverters
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from fitloom.functions.columns import ColumnOrName, constant
+from fitloom.functions.numeric import all_finite
+from fitloom.functions.vectors import cosine_distance, hash_distance, plane_signs
+from fitloom.operators import similarity
+from fitloom.operators.estimators import VECTOR, VectorStage, parameter
+from fitloom.operators.joins import measured
+from fitloom.operators.ordering import first_rows
+from fitloom.operators.sampling import head
+
+# The linear congruential generator specified for java.util.Random, so a seed gives the same planes as on the JVM.
+_MULTIPLIER, _INCREMENT, _MODULUS = 25214903917, 11, 1 << 48
+
+# Around this size, comparing a vector with its bucket costs about as much as shuffling it there.
+TARGET_BUCKET_ROWS = 512
+
+
+def _uniform_doubles(seed: int) -> Iterator[float]:
+    state = (seed ^ _MULTIPLIER) % _MODULUS
+    while True:
+        high = (_MULTIPLIER * state + _INCREMENT) % _MODULUS
+        state = (_MULTIPLIER * high + _INCREMENT) % _MODULUS
+        yield ((high >> 22 << 27) + (state >> 21)) / (1 << 53)
+
+
+def draw_planes(n_planes: int, width: int, seed: int = 0) -> np.ndarray:
+    """Planes filled one after another with values uniform in [-1, 1)."""
+    draws = np.fromiter(islice(_uniform_doubles(seed), n_planes * width), float)
+    return 2 * draws.reshape(n_planes, width) - 1
+
+
+def table_slices(n_tables: int, bits_per_table: int) -> list[slice]:
+    """Which planes each hash table uses."""
+    return [slice(table * bits_per_table, (table + 1) * bits_per_table) for table in range(n_tables)]
+
+
+def bits_for_bucket_size(n_rows: int, bucket_rows: int) -> int:
+    """The hash length that leaves between one and two times ``bucket_rows`` vectors in an average bucket."""
+    return min(max(1, (n_rows // bucket_rows).bit_length() - 1), similarity.MAX_BITS_PER_TABLE)
+
+
+def tables_for_recall(bits_per_table: int, distance: float, recall: float) -> int:
+    """How many tables find a pair at ``distance`` with probability ``recall``; closer pairs are likelier still."""
+    same_bucket = (1 - math.acos(1 - distance) / math.pi) ** bits_per_table
+    return 1 if same_bucket >= recall else math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
+
+
+class _LshStage(VectorStage):
+    numHashTables = parameter("numHashTables", "number of hash tables", TypeConverters.toInt)
+    bitsPerTable = parameter("bitsPerTable", "planes per hash table", TypeConverters.toInt)
+    seed = parameter("seed", "seed of the drawn planes", TypeConverters.toInt)
+    planes = parameter("planes", "the planes, table after table; drawn unless given", TypeConverters.toListListFloat)
+    tileRows = parameter("tileRows", "buckets with more vectors are spread over several tasks", TypeConverters.toInt)
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._setDefault(outputCol="hashes", numHashTables=1, bitsPerTable=1, seed=0, tileRows=similarity.TILE_ROWS)
+
+    def getBitsPerTable(self) -> int:
+        return self.getOrDefault(self.bitsPerTable)
+
+    def getNumHashTables(self) -> int:
+        if self.isDefined(self.planes):
+            return len(self.getOrDefault(self.planes)) // self.getBitsPerTable()
+        return self.getOrDefault(self.numHashTables)
+
+
+class HyperplaneLsh(Estimator, _LshStage):
+    """Draws the planes. The data is read only to find the width, and not at all if that is known."""
+
+    def __init__(self, **params) -> None:
+        super().__init__()
+        self._set(**params)
+
+    def setNumHashTables(self, value: int) -> Self:
+        return self._set(numHashTables=value)
+
+    def setBitsPerTable(self, value: int) -> Self:
+        return self._set(bitsPerTable=value)
+
+    def tuneFor(self, numRows: int, distance: float, recall: float = 0.99) -> Self:
+        """Choose bits and tables so that buckets stay small at ``numRows`` and pairs within ``distance`` are found."""
+        bits = bits_for_bucket_size(numRows, TARGET_BUCKET_ROWS)
+        return self._set(bitsPerTable=bits, numHashTables=tables_for_recall(bits, distance, recall))
+
+    def _fit(self, dataset: DataFrame) -> "HyperplaneLshModel":
+        self._check_output(dataset, "array<int>")
+        vectors, bits = self._with_vector(dataset), self.getBitsPerTable()
+        if self.isDefined(self.planes):
+            planes = np.array(self.getOrDefault(self.planes))
+        else:
+            planes = draw_planes(self.getNumHashTables() * bits, self._width(vectors), self.getOrDefault(self.seed))
+        if planes.size == 0 or len(planes) % bits:
+            raise ValueError(f"need whole tables of {bits} planes over at least one feature; got shape {planes.shape}")
+        return self._copyValues(HyperplaneLshModel()).setParams(planes=planes.tolist())
+
+
+class HyperplaneLshModel(Model, _LshStage):
+    """Hashes vectors and searches among them.
+
+    Vectors without exactly one finite entry per feature hash to null and take no part in searches. The joins identify
+    vectors by a unique integer column and return ids only; join other columns back as needed.
+    """
+
+    def __init__(self, **params) -> None:
+        super().__init__()
+        self._set(**params)
+
+    def getPlanes(self) -> np.ndarray:
+        return np.array(self.getOrDefault(self.planes))
+
+    def getNumFeatures(self) -> int:
+        return len(self.getOrDefault(self.planes)[0])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        self._check_output(dataset, "array<int>")
+        signs = F.when(all_finite(VECTOR, self.getNumFeatures()), plane_signs(VECTOR, self.getPlanes()))
+        return self._with_vector(dataset).withColumn(self.getOutputCol(), signs).drop(VECTOR)
+
+    def hashDistance(self, a: ColumnOrName, b: ColumnOrName) -> Column:
+        """The fewest differing signs of two hash columns in any table."""
+        return hash_distance(a, b, self.getNumHashTables(), self.getBitsPerTable())
+
+    def approxNearestNeighbors(
+        self, dataset: DataFrame, key: Vector | Sequence[float], k: int, idCol: str, distCol: str = "distance"
+    ) -> DataFrame:
+        """The ``k`` rows nearest to ``key`` among those sharing a bucket with it, with ``rank_no``. No shuffle."""
+        planes, key = self.getPlanes(), key.toArray() if isinstance(key, Vector) else np.asarray(key, dtype=float)
+        key_signs = constant(np.sign(planes @ key).astype(int).tolist(), "array<int>")
+        candidates = self._usable(dataset).where(self.hashDistance(plane_signs(VECTOR, planes), key_signs) == 0)
+        compared = candidates.withColumn(distCol, cosine_distance(VECTOR, key, len(key))).drop(VECTOR)
+        return head(compared, [distCol, idCol], k)
+
+    def approxSimilarityJoin(self, left: DataFrame, right: DataFrame, threshold: float, idCol: str) -> DataFrame:
+        """``left_id, right_id, distance`` for the pairs that share a bucket and are closer than ``threshold``."""
+        members = self._two_sided(self._identified(left, idCol), self._identified(right, idCol))
+        return self._close_pairs(members, threshold).toDF("left_id", "right_id", "distance")
+
+    def approxSelfJoin(self, dataset: DataFrame, threshold: float, idCol: str) -> DataFrame:
+        """``id_a, id_b, distance``: the same within one table, each pair once with its lower id first."""
+        members = similarity.bucket_members(self.index(dataset, idCol).selectExpr("*", "true seeks", "true offers"))
+        return self._close_pairs(members, threshold, unordered=True).toDF("id_a", "id_b", "distance")
+
+    def approxNeighborJoin(
+        self, keys: DataFrame, neighbors: DataFrame, k: int, idCol: str, skipSelf: bool = False
+    ) -> DataFrame:
+        """``key_id, neighbour_id, distance, rank_no``: every key's ``k`` nearest bucket mates, lower id on ties.
+
+        Among equal neighbours only the lowest ids can ever rank, so the others are not compared. The result is the
+        same, and a large group of equal vectors costs linear rather than quadratic time.
+        """
+        eligible = first_rows(self._identified(neighbors, idCol), ["vector"], ["id"], k + skipSelf).drop("rank_no")
+        members = self._two_sided(self._identified(keys, idCol), eligible)
+        nearest = similarity.nearest_offers(
+            members, self.getNumFeatures(), k, skipSelf, self.getOrDefault(self.tileRows)
+        )
+        return nearest.toDF("key_id", "neighbour_id", "distance", "rank_no")
+
+    def index(self, dataset: DataFrame, idCol: str) -> DataFrame:
+        """``id, vector, codes`` for the usable vectors: the form in which a collection is stored for later matching."""
+        return self._with_codes(self._identified(dataset, idCol))
+
+    def matchIndex(self, dataset: DataFrame, index: DataFrame, threshold: float, idCol: str) -> DataFrame:
+        """``new_id, stored_id, distance``: a similarity join of a few new vectors with a large stored ``index``.
+
+        Stored vectors are shuffled only for the buckets that a new vector falls in.
+        """
+        arrivals = similarity.bucket_members(similarity.as_seekers(self.index(dataset, idCol)))
+        visited, _ = measured(arrivals.select(*similarity.BUCKET_KEYS).distinct())
+        stored = similarity.bucket_members(similarity.as_offers(index)).join(visited, similarity.BUCKET_KEYS, "semi")
+        return self._close_pairs(arrivals.unionByName(stored), threshold).toDF("new_id", "stored_id", "distance")
+
+    def _close_pairs(self, members: DataFrame, threshold: float, unordered: bool = False) -> DataFrame:
+        return similarity.close_pairs(
+            members, self.getNumFeatures(), threshold, unordered, self.getOrDefault(self.tileRows)
+        )
+
+    def _usable(self, dataset: DataFrame) -> DataFrame:
+        return self._with_vector(dataset).where(all_finite(VECTOR, self.getNumFeatures()))
+
+    def _identified(self, dataset: DataFrame, id_col: str) -> DataFrame:
+        if not isinstance(dataset.schema[id_col].dataType, IntegralType):
+            raise TypeError(f"id column {id_col!r} must hold integers")
+        return self._usable(dataset).select(F.col(id_col).cast("bigint"), VECTOR).toDF("id", "vector")
+
+    def _with_codes(self, vectors: DataFrame) -> DataFrame:
+        tables = table_slices(self.getNumHashTables(), self.getBitsPerTable())
+        return vectors.withColumn("codes", similarity.bucket_codes("vector", self.getPlanes(), tables))
+
+    def _two_sided(self, seekers: DataFrame, offers: DataFrame) -> DataFrame:
+        both = similarity.as_seekers(seekers).unionByName(similarity.as_offers(offers))
+        return similarity.bucket_members(self._with_codes(both))

@@ -1,0 +1,87 @@
+"""Reports for choosing a hash length: how large buckets get, and how many true neighbours they catch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import constant, expressions
+from fitloom.functions.vectors import cosine_distance
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.lsh import draw_planes, table_slices
+from fitloom.operators.ordering import first_rows
+from fitloom.operators.similarity import bucket_codes
+from fitloom.storage import checkpoint
+
+
+def _codes_for_lengths(vector: str, width: int, lengths: Sequence[int], n_tables: int, seed: int) -> Column:
+    """The bucket codes of every table of every hash length, in that nesting, from one matrix product."""
+    tables = [table for bits in lengths for table in table_slices(n_tables, bits)]
+    return bucket_codes(vector, draw_planes(n_tables * max(lengths), width, seed), tables)
+
+
+def beside_collection_key(vectors: DataFrame, collection: str, id_col: str, carried: Sequence[str]) -> DataFrame:
+    """Add ``key_id``, the lowest id of the row's collection, and that row's ``carried`` columns as key_NAME."""
+    of_key = [F.min_by(name, id_col).alias(f"key_{name}") for name in carried]
+    keys = vectors.groupBy(collection).agg(F.min(id_col).alias("key_id"), *of_key)
+    return lookup_join(vectors, keys, [collection])
+
+
+def bucket_profile(
+    vectors: DataFrame, vector: str, width: int, lengths: Sequence[int], n_tables: int, seed: int = 0
+) -> DataFrame:
+    """Per hash length and table: occupied buckets, the largest one, and the pairs that share a bucket.
+
+    Pairs are counted from bucket sizes and never formed. The count is null where it exceeds 64 bits.
+    """
+    codes = F.posexplode(_codes_for_lengths(vector, width, lengths, n_tables, seed))
+    return (
+        vectors.select(codes)
+        .groupBy("pos", "col")
+        .agg(F.expr("count(*) AS n"))
+        .groupBy("pos")
+        .agg(
+            *expressions(
+                "count(*) AS n_buckets",
+                "max(n) AS largest",
+                "try_cast(sum(CAST(n AS decimal(18)) * (n - 1)) / 2 AS bigint) AS n_pairs",
+            )
+        )
+        .withColumn("bits", F.get(constant(list(lengths), "array<int>"), F.expr(f"int(pos div {n_tables})")))
+        .selectExpr("bits", f"pos % {n_tables} AS table_no", "n_buckets", "largest", "n_pairs")
+    )
+
+
+def recall_report(
+    vectors: DataFrame, width: int, lengths: Sequence[int], n_tables: int, k: int, seed: int = 0
+) -> DataFrame:
+    """Per hash length: the candidates of all collection keys, their ``k`` true neighbours, and the overlap.
+
+    ``vectors`` has the columns ``collection, id, vector``. Each vector is compared with its own collection's key
+    only, so the exact search is linear.
+    """
+    hashed = vectors.withColumn("codes", _codes_for_lengths("vector", width, lengths, n_tables, seed))
+    shares_bucket = [
+        " OR ".join(f"codes[{slot}] = key_codes[{slot}]" for slot in range(i * n_tables, (i + 1) * n_tables))
+        for i in range(len(lengths))
+    ]
+    compared = checkpoint(
+        beside_collection_key(hashed, "collection", "id", ["vector", "codes"])
+        .where("id != key_id")
+        .withColumn("distance", cosine_distance("vector", "key_vector", width))
+        .selectExpr("collection", "id", "distance", f"array({', '.join(shares_bucket)}) AS is_candidate")
+    )
+    true_neighbours = first_rows(compared, ["collection"], ["distance", "id"], k)
+    tallies = [
+        f"""named_struct(
+            'bits', {bits},
+            'n_candidates', count_if(is_candidate[{i}] AND NOT is_true),
+            'n_true', count_if(is_true),
+            'n_found', count_if(is_candidate[{i}] AND is_true))"""
+        for i, bits in enumerate(lengths)
+    ]
+    return (
+        compared.selectExpr("is_candidate", "false AS is_true")
+        .unionByName(true_neighbours.selectExpr("is_candidate", "true AS is_true"))
+        .selectExpr(f"inline(array({', '.join(tallies)}))")
+    )

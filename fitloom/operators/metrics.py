@@ -1,0 +1,73 @@
+"""Error measures, and the per-epoch metrics of network trainings."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom import storage
+from fitloom.functions.columns import ColumnOrName, as_column, expressions
+from fitloom.functions.numeric import is_finite
+
+BATCH_KEYS = ("training_id", "epoch_no", "phase", "batch_no")
+EPOCH_KEYS = ("training_id", "epoch_no")
+
+
+def mean_squared_error(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
+    return F.avg(F.pow(as_column(predicted) - as_column(actual), 2))
+
+
+def mean_absolute_error(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
+    return F.avg(F.abs(as_column(predicted) - as_column(actual)))
+
+
+def latest_batch_losses(loss_log: DataFrame) -> DataFrame:
+    """The newest entry of every batch, since a restarted training logs epochs again. Works on streams too."""
+    return loss_log.groupBy(*BATCH_KEYS).agg(
+        *expressions("max_by(batch_size, entry_id) AS batch_size", "double(max_by(loss, entry_id)) AS loss")
+    )
+
+
+def epoch_metrics(batch_losses: DataFrame) -> DataFrame:
+    """Per epoch the number of batches and their mean loss in each phase.
+
+    ``train_loss`` and ``val_loss`` weigh a short batch like a full one, as a training loop reports them;
+    ``val_sample_loss`` weighs batches by their size. One loss that is not finite voids its phase's means.
+    """
+
+    def if_all_finite(phase: str, mean: str) -> str:
+        return f"if(count_if(phase = '{phase}' AND NOT finite) = 0, {mean}, NULL)"
+
+    by_sample = "try_divide(sum(if(phase = 'val', loss * batch_size, NULL)), sum(if(phase = 'val', batch_size, NULL)))"
+    return (
+        batch_losses.withColumn("finite", is_finite("loss"))
+        .groupBy(*EPOCH_KEYS)
+        .agg(
+            *expressions(
+                "count_if(phase = 'train') AS train_batches",
+                "count_if(phase = 'val') AS val_batches",
+                if_all_finite("train", "avg(if(phase = 'train', loss, NULL))") + " AS train_loss",
+                if_all_finite("val", "avg(if(phase = 'val', loss, NULL))") + " AS val_loss",
+                if_all_finite("val", by_sample) + " AS val_sample_loss",
+            )
+        )
+    )
+
+
+def best_epochs(epochs: DataFrame) -> DataFrame:
+    """Per training the earliest epoch with the lowest ``val_loss``; null if no epoch has one."""
+    best = "min(if(val_loss IS NULL, NULL, struct(val_loss, epoch_no))) AS best"
+    return (
+        epochs.groupBy("training_id")
+        .agg(*expressions("count(*) AS n_epochs", best))
+        .selectExpr("training_id", "n_epochs", "best.epoch_no AS best_epoch", "best.val_loss AS best_loss")
+    )
+
+
+def append_metrics(metrics: DataFrame, path: str, keys: Sequence[str] = EPOCH_KEYS) -> DataFrame:
+    """Append the rows whose keys the table at ``path`` lacks, and return that table. Safe to run again."""
+    reader = metrics.sparkSession.read.schema(metrics.schema)
+    if storage.exists(metrics.sparkSession, path):
+        metrics = metrics.join(reader.parquet(path), list(keys), "left_anti")
+    metrics.write.mode("append").parquet(path)
+    return reader.parquet(path)

@@ -1,0 +1,173 @@
+"""Linear regression by full-batch gradient descent, as a Spark ML estimator and model."""
+
+from typing import Self
+
+import numpy as np
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import TypeConverters
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from fitloom.functions.numeric import all_finite, is_finite
+from fitloom.functions.vectors import last_entry, leading_entries, linear_score_sql
+from fitloom.operators.descent import ADDITIVE, ONES_SLOT, Descent, DescentPath, error_coefficients
+from fitloom.operators.estimators import VECTOR, VectorStage, parameter
+from fitloom.operators.scaling import VectorScaler
+
+
+class _RegressionStage(VectorStage):
+    labelCol = parameter("labelCol", "label column; if unset, each vector's last entry", TypeConverters.toString)
+    stepSize = parameter("stepSize", "factor on the mean gradient", TypeConverters.toFloat)
+    numUpdates = parameter("numUpdates", "number of gradient updates", TypeConverters.toInt)
+    seed = parameter("seed", "if set, start from uniform draws in [0, 1) rather than zeros", TypeConverters.toInt)
+    initialParameters = parameter(
+        "initialParameters", "if set, the starting weights followed by the intercept", TypeConverters.toListFloat
+    )
+    interceptForm = parameter(
+        "interceptForm", "'additive' predicts x·w + b, 'broadcast' predicts x·(w + b)", TypeConverters.toString
+    )
+    standardization = parameter(
+        "standardization",
+        "let fit() descend on standardised features and label; the model is in the original units",
+        TypeConverters.toBoolean,
+    )
+    maxMomentFeatures = parameter(
+        "maxMomentFeatures", "widest input fitted in one pass; wider takes a pass per update", TypeConverters.toInt
+    )
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._setDefault(
+            outputCol="prediction",
+            stepSize=0.01,
+            numUpdates=101,
+            interceptForm=ADDITIVE,
+            standardization=False,
+            maxMomentFeatures=2048,
+        )
+
+
+def _in_original_units(coefficients: np.ndarray, scaler: VectorScaler) -> np.ndarray:
+    """Weights and intercept that predict from raw features what ``coefficients`` predict from standardised ones."""
+    raw = coefficients / scaler.scales * scaler.scales[-1]
+    raw[ONES_SLOT] -= raw @ scaler.means
+    return raw[:-1]
+
+
+class GradientRegression(Estimator, _RegressionStage):
+    """Fits ``label ≈ features · weights + intercept`` by a fixed number of full-batch gradient updates.
+
+    Rows without exactly ``numFeatures`` finite features and a finite label take no part.
+    """
+
+    def __init__(self, **params) -> None:
+        super().__init__()
+        self._set(**params)
+
+    def setLabelCol(self, value: str) -> Self:
+        return self._set(labelCol=value)
+
+    def _fit(self, dataset: DataFrame) -> "GradientRegressionModel":
+        self._check_output(dataset, "double")
+        rows, descent = self._training_rows(dataset)
+        scaler = VectorScaler.fit(rows, "row") if self.getOrDefault(self.standardization) else None
+        if scaler:
+            scaler = scaler.skipping(ONES_SLOT)
+            rows = rows.select(scaler.scale("row").alias("row"))
+        model = self._copyValues(GradientRegressionModel())
+        path = self._path(rows, descent)
+        if path is None:
+            return model
+        parameters = path.final
+        if scaler:
+            parameters = _in_original_units(error_coefficients(parameters, descent.intercept_form), scaler)
+            model.setParams(interceptForm=ADDITIVE)
+        return model.setParams(weights=parameters[:-1].tolist(), intercept=parameters[-1], numRows=path.n_rows)
+
+    def lossCurve(self, dataset: DataFrame) -> DataFrame:
+        """The training error after 0, 1, ... updates: ``updates, mse, mae``. Two passes in all."""
+        rows, descent = self._training_rows(dataset)
+        path = self._path(rows, descent)
+        return descent.errors_along(rows, descent.start[None] if path is None else path.parameters)
+
+    def fitGroups(self, dataset: DataFrame, keyCol: str) -> DataFrame:
+        """One fit per non-null integer key: the key, ``parameters`` (weights, then intercept), ``n_rows, mse``."""
+        if not isinstance(dataset.schema[keyCol].dataType, IntegralType):
+            raise TypeError(f"key column {keyCol!r} must hold integers")
+        rows, descent = self._training_rows(dataset.dropna(subset=[keyCol]), dataset[keyCol].alias("key"))
+        return descent.per_group(rows).withColumnRenamed("key", keyCol)
+
+    def _training_rows(self, dataset: DataFrame, *kept: Column) -> tuple[DataFrame, Descent]:
+        vectors = self._with_vector(dataset)
+        if self.isDefined(self.labelCol):
+            vectors = vectors.withColumn("_label", dataset[self.getOrDefault(self.labelCol)].cast("double"))
+        else:
+            vectors = vectors.withColumns({"_label": last_entry(VECTOR), VECTOR: leading_entries(VECTOR)})
+        width = self._width(vectors)
+        usable = vectors.where(is_finite("_label") & all_finite(VECTOR, width))
+        descent = Descent(
+            self._start(width),
+            self.getOrDefault(self.stepSize),
+            self.getOrDefault(self.numUpdates),
+            self.getOrDefault(self.interceptForm),
+        )
+        return usable.select(*kept, F.expr(f"concat({VECTOR}, array(1D, _label)) AS row")), descent
+
+    def _start(self, width: int) -> np.ndarray:
+        if self.isDefined(self.initialParameters):
+            start = np.array(self.getOrDefault(self.initialParameters))
+            if len(start) != width + 1:
+                raise ValueError(f"initialParameters needs {width + 1} entries, not {len(start)}")
+            return start
+        if self.isDefined(self.seed):
+            return np.random.default_rng(self.getOrDefault(self.seed)).random(width + 1)
+        return np.zeros(width + 1)
+
+    def _path(self, rows: DataFrame, descent: Descent) -> DescentPath | None:
+        narrow = len(descent.start) - 1 <= self.getOrDefault(self.maxMomentFeatures)
+        return descent.path_from_moments(rows) if narrow else descent.path_from_passes(rows)
+
+
+class GradientRegressionModel(Model, _RegressionStage):
+    """Scores with a native expression. Unusable vectors score null, as does everything if no row was trained on."""
+
+    weights = parameter("weights", "fitted weight of each feature", TypeConverters.toListFloat)
+    intercept = parameter("intercept", "fitted intercept", TypeConverters.toFloat)
+    numRows = parameter("numRows", "number of training rows", TypeConverters.toInt)
+
+    def __init__(self, **params) -> None:
+        super().__init__()
+        self._setDefault(weights=[], intercept=0.0, numRows=0)
+        self._set(**params)
+
+    def getWeights(self) -> list[float]:
+        return self.getOrDefault(self.weights)
+
+    def getIntercept(self) -> float:
+        return self.getOrDefault(self.intercept)
+
+    def getNumRows(self) -> int:
+        return self.getOrDefault(self.numRows)
+
+    def _score_sql(self, vector: str) -> str:
+        if not self.getWeights():
+            return "CAST(NULL AS DOUBLE)"
+        parameters = np.array([*self.getWeights(), self.getIntercept()])
+        *weights, intercept, _ = error_coefficients(parameters, self.getOrDefault(self.interceptForm))
+        return linear_score_sql(vector, weights, intercept)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        self._check_output(dataset, "double")
+        return self._with_vector(dataset).withColumn(self.getOutputCol(), F.expr(self._score_sql(VECTOR))).drop(VECTOR)
+
+    def register(self, spark: SparkSession, name: str | None = None) -> str:
+        """Offer the scorer to SQL as a function of one ``array<double>`` and return its name. Spark inlines it."""
+        name = name or f"{self.uid}_score"
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} is not a valid function name")
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(features ARRAY<DOUBLE>) RETURNS DOUBLE"
+            f" RETURN {self._score_sql('features')}"
+        )
+        return name

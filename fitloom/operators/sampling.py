@@ -1,0 +1,97 @@
+"""Splitting, batching and sampling rows. Every result is the same whatever the row order or partitioning."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName
+from fitloom.functions.draws import shuffle_key
+from fitloom.operators.ordering import first_rows, number_rows
+
+TRAIN_PERCENT = 80
+BATCH_SIZE = 256
+_HISTOGRAM_BITS = 12
+
+
+def _value_at_rank(values: DataFrame, rank: int, low: int, high: int) -> int:
+    """The ``rank``-th lowest, from 1, of the integers in column ``value``, all between ``low`` and ``high``.
+
+    Nothing is sorted or shuffled but a histogram of some 4,096 bins. Each pass narrows the search to one bin, whose
+    bounds reach the scan as a filter, and 64-bit values need at most six passes.
+    """
+    while low < high:
+        shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
+        bins = (
+            values.where(f"value BETWEEN {low} AND {high}")
+            .groupBy(F.shiftright("value", shift))
+            .agg(F.min("value"), F.max("value"), F.count("value"))
+            .collect()
+        )
+        for _, low, high, n_values in sorted(bins):
+            if rank <= n_values:
+                break
+            rank -= n_values
+    return low
+
+
+def split_name(df: DataFrame, position: str, train_percent: int = TRAIN_PERCENT) -> Column:
+    """'train' or 'val' for each row, by its place in the order of the unique integer column ``position``.
+
+    With the n rows numbered from 1, those numbered below floor(n × train_percent / 100) are for training. The result
+    is a comparison with the first validation position, so applying it moves no rows.
+    """
+    values = df.select(df[position].cast("bigint").alias("value"))
+    n_rows, low, high = values.agg(F.count("value"), F.min("value"), F.max("value")).first()
+    first_val_rank = n_rows * train_percent // 100
+    if first_val_rank <= 1:
+        return F.lit("val")
+    return F.when(F.col(position) < _value_at_rank(values, first_val_rank, low, high), "train").otherwise("val")
+
+
+def positional_split(df: DataFrame, position: str, train_percent: int = TRAIN_PERCENT) -> DataFrame:
+    """Add the column ``split_name``."""
+    return df.withColumn("split_name", split_name(df, position, train_percent))
+
+
+def assign_batches(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    size: int = BATCH_SIZE,
+    drop_short: Column | bool = False,
+) -> DataFrame:
+    """Cut each key's ordered rows into batches: adds ``batch_no`` and ``slot``, both counted from 0.
+
+    Where ``drop_short`` holds, the rows of a last batch that is not full get nulls.
+    """
+    placed = ~F.lit(drop_short) | F.expr(f"_place div {size} < _place_total div {size}")
+    batches = {
+        "batch_no": F.when(placed, F.expr(f"_place div {size}")),
+        "slot": F.when(placed, F.expr(f"int(_place % {size})")),
+    }
+    return number_rows(df, keys, order, "_place").withColumns(batches).drop("_place", "_place_total")
+
+
+def loader_batches(split_rows: DataFrame, position: str, seed: int, size: int = BATCH_SIZE) -> DataFrame:
+    """Batches as a training loop wants them: 'train' rows shuffled into full batches, 'val' rows all and in order."""
+    is_train = F.expr("split_name = 'train'")
+    shuffled = split_rows.withColumn("_shuffled", F.when(is_train, shuffle_key(seed, "batches", position)))
+    return assign_batches(shuffled, ["split_name"], ["_shuffled", position], size, is_train).drop("_shuffled")
+
+
+def sample_per_key(
+    df: DataFrame, keys: Sequence[str], identity: Sequence[str], n: int, seed: int, rank_col: str = "draw_no"
+) -> DataFrame:
+    """Draw ``n`` rows of every key uniformly without replacement. ``identity`` tells a key's rows apart."""
+    return first_rows(df, keys, [shuffle_key(seed, "sample", *keys, *identity), *identity], n, rank_col)
+
+
+def head(df: DataFrame, order: Sequence[ColumnOrName], n: int, rank_col: str = "rank_no") -> DataFrame:
+    """The first ``n`` rows of the whole table, ranked from 1, without sorting the rest."""
+    return df.orderBy(*order).limit(n).withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def tail_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, rank_col: str) -> DataFrame:
+    """The last ``n`` rows of every key; ``rank_col`` is 1 for the very last."""
+    return first_rows(df, keys, [F.desc(name) for name in order], n, rank_col)

@@ -1,0 +1,65 @@
+"""Standardising with the mean and the population standard deviation. A constant column is divided by 1."""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName, as_column, constant
+
+
+def mean_and_scale(value: ColumnOrName, window: WindowSpec | None = None) -> tuple[Column, Column]:
+    """The mean and the divisor of a column, as aggregates or over a window.
+
+    A column is constant when its extremes are equal. Its computed deviation may be rounding noise rather than zero,
+    and dividing by that would turn the noise into values near ±1.
+    """
+    statistics = (statistic(value) for statistic in (F.min, F.max, F.avg, F.stddev_pop))
+    lowest, highest, mean, deviation = (column.over(window) if window else column for column in statistics)
+    is_constant = lowest == highest
+    return F.when(is_constant, lowest).otherwise(mean), F.when(is_constant, 1.0).otherwise(deviation)
+
+
+def standardize(value: ColumnOrName, mean: Column | float, scale: Column | float) -> Column:
+    """The value in standard deviations from the mean."""
+    return (as_column(value) - mean) / scale
+
+
+def unstandardize(value: ColumnOrName, mean: Column | float, scale: Column | float) -> Column:
+    """The inverse of ``standardize``."""
+    return as_column(value) * scale + mean
+
+
+@dataclass(frozen=True)
+class VectorScaler:
+    """The mean and divisor of every position of a vector column."""
+
+    means: np.ndarray
+    scales: np.ndarray
+
+    @staticmethod
+    def fit(df: DataFrame, vector: ColumnOrName) -> "VectorScaler | None":
+        """One pass over finite vectors of equal width, collecting one row per position; None without vectors."""
+        mean, scale = mean_and_scale("col")
+        entries = df.select(F.posexplode(vector))
+        slots = sorted(entries.groupBy("pos").agg(mean.alias("mean"), scale.alias("scale")).collect())
+        if not slots:
+            return None
+        return VectorScaler(np.array([slot.mean for slot in slots]), np.array([slot.scale for slot in slots]))
+
+    def skipping(self, position: int) -> "VectorScaler":
+        """A scaler that leaves one position as it is."""
+        means, scales = self.means.copy(), self.scales.copy()
+        means[position], scales[position] = 0.0, 1.0
+        return VectorScaler(means, scales)
+
+    def _slots(self) -> Column:
+        slots = [{"mean": mean, "scale": scale} for mean, scale in zip(self.means, self.scales)]
+        return constant(slots, "array<struct<mean: double, scale: double>>")
+
+    def scale(self, vector: ColumnOrName) -> Column:
+        return F.zip_with(vector, self._slots(), lambda value, slot: standardize(value, slot["mean"], slot["scale"]))
+
+    def unscale(self, vector: ColumnOrName) -> Column:
+        return F.zip_with(vector, self._slots(), lambda value, slot: unstandardize(value, slot["mean"], slot["scale"]))

@@ -1,0 +1,177 @@
+"""Exact cosine comparisons among vectors that share a hash bucket.
+
+The input has one row per vector: ``id``, ``vector``, its bucket ``codes`` (one per hash table), and whether it
+``seeks`` partners and ``offers`` itself as one. Candidate pairs never become rows. The vectors of a bucket meet in one
+matrix product, and only the pairs that qualify leave the task.
+
+A crowded bucket is cut into tiles of about ``tile_rows`` seekers by ``tile_rows`` offers. Every pair of the bucket
+falls in exactly one tile, so no task grows with the bucket and no candidate is lost. A pair that collides in several
+tables is reported by the first, which spares a shuffle to remove repeats.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName, expressions
+from fitloom.functions.vectors import DISTANCE_DECIMALS
+from fitloom.operators.arrays import to_lists, to_matrix
+from fitloom.operators.joins import measured
+from fitloom.operators.ordering import first_rows
+
+BUCKET_KEYS = ["table_no", "code"]
+TILE_ROWS = 4096
+MAX_BITS_PER_TABLE = 39
+_SEEKERS_PER_PRODUCT = 256
+_ROUNDING_SLACK = 2 * 10.0**-DISTANCE_DECIMALS
+
+
+def bucket_codes(vector: ColumnOrName, planes: np.ndarray, tables: Sequence[slice]) -> Column:
+    """For a finite vector, one integer per table: its signs against that slice of the planes, read in base 3."""
+    if any(table.stop - table.start > MAX_BITS_PER_TABLE for table in tables):
+        raise ValueError(f"a hash table can have at most {MAX_BITS_PER_TABLE} planes")
+
+    @F.arrow_udf("array<bigint>")
+    def codes(vectors: pa.Array) -> pa.Array:
+        products = to_matrix(vectors, planes.shape[1]) @ planes.T
+        digits = (products >= 0).astype(np.int8) + (products > 0)
+        places = 3 ** np.arange(MAX_BITS_PER_TABLE, dtype=np.int64)
+        return to_lists(np.column_stack([digits[:, table] @ places[: table.stop - table.start] for table in tables]))
+
+    return codes(vector)
+
+
+def as_seekers(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr("*", "true AS seeks", "false AS offers")
+
+
+def as_offers(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr("*", "false AS seeks", "true AS offers")
+
+
+def bucket_members(hashed: DataFrame) -> DataFrame:
+    """One row per vector and hash table, with the vector's codes in the earlier tables."""
+    members = hashed.selectExpr("*", "posexplode_outer(codes) AS (table_no, code)")
+    return members.withColumn("earlier_codes", F.expr("slice(codes, 1, table_no)")).drop("codes")
+
+
+def close_pairs(
+    members: DataFrame, width: int, max_distance: float, unordered: bool = False, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """``seeker_id, offer_id, distance`` for bucket mates strictly closer than ``max_distance``, once each.
+
+    With ``unordered`` every vector both seeks and offers, and a pair comes with its lower id first.
+    """
+    if max_distance <= 1:
+        members = members.where("array_max(vector) > 0 OR array_min(vector) < 0")
+    floor = 1 - max_distance - _ROUNDING_SLACK
+
+    def shortlist(cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.nonzero(cosines >= floor)
+
+    pairs = _compare(members, width, shortlist, tile_rows, unordered, skip_self=unordered)
+    return pairs.where(F.col("distance") < max_distance)
+
+
+def nearest_offers(members: DataFrame, width: int, k: int, skip_self: bool, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """``seeker_id, offer_id, distance, rank_no``: each seeker's ``k`` nearest bucket mates, lower id on ties."""
+
+    def shortlist(cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kth = -min(k, cosines.shape[1])
+        floor = np.partition(cosines, kth, axis=1)[:, [kth]] - _ROUNDING_SLACK
+        seekers, offers = np.nonzero(cosines >= floor)
+        by_distance = np.lexsort((offers, _distances(cosines[seekers, offers]), seekers))
+        among_first = np.arange(len(seekers)) - np.searchsorted(seekers, seekers) < k
+        return seekers[among_first], offers[by_distance][among_first]
+
+    pairs = _compare(members, width, shortlist, tile_rows, unordered=False, skip_self=skip_self)
+    return first_rows(pairs, ["seeker_id"], ["distance", "offer_id"], k)
+
+
+def _tiles(members: DataFrame, tile_rows: int, unordered: bool) -> DataFrame:
+    """Send each seeker to one row of its bucket's tiles and each offer to one column."""
+    crowded, n_crowded = measured(
+        members.groupBy(*BUCKET_KEYS)
+        .agg(
+            *expressions(
+                f"int(ceil(count_if(seeks) / {tile_rows})) AS n_tile_rows",
+                f"int(ceil(count_if(offers) / {tile_rows})) AS n_tile_cols",
+            )
+        )
+        .where("n_tile_rows > 1 OR n_tile_cols > 1")
+    )
+    if n_crowded == 0:
+        return members.selectExpr("*", "0 AS tile_row", "0 AS tile_col")
+
+    n_rows, n_cols = "greatest(n_tile_rows, 1)", "greatest(n_tile_cols, 1)"
+    tiles = (
+        members.join(crowded, BUCKET_KEYS, "left")
+        .selectExpr("*", f"int(pmod(hash(id), {n_rows})) AS own_row", f"int(pmod(hash(id), {n_cols})) AS own_col")
+        .selectExpr(
+            "*",
+            f"""inline(array_union(
+                if(seeks, transform(sequence(0, {n_cols} - 1), j -> (own_row AS tile_row, j AS tile_col)), array()),
+                if(offers, transform(sequence(0, {n_rows} - 1), i -> (i AS tile_row, own_col AS tile_col)), array())
+            ))""",
+        )
+        .withColumns(
+            {"seeks": F.expr("seeks AND tile_row = own_row"), "offers": F.expr("offers AND tile_col = own_col")}
+        )
+        .select(*members.columns, "tile_row", "tile_col")
+    )
+    return tiles.where("tile_row <= tile_col") if unordered else tiles
+
+
+def _distances(cosines: np.ndarray) -> np.ndarray:
+    return np.abs(np.round(1 - cosines, DISTANCE_DECIMALS))
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Zero vectors stay zero, which puts them at distance 1 from everything."""
+    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(norms > 0, norms, 1.0)
+
+
+def _compare(
+    members: DataFrame,
+    width: int,
+    shortlist: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    tile_rows: int,
+    unordered: bool,
+    skip_self: bool,
+) -> DataFrame:
+    """Compare within each tile. ``shortlist`` picks cells of a seekers × offers cosine matrix sorted by id."""
+
+    def compare_tile(tile: pa.Table) -> pa.Table:
+        ids, units = tile["id"].to_numpy(), _unit_rows(to_matrix(tile["vector"], width))
+        earlier = tile["earlier_codes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        by_id = np.argsort(ids)
+        seekers, offers = (by_id[tile[role].to_numpy()[by_id]] for role in ("seeks", "offers"))
+        offered, offered_ids = units[offers].T, ids[offers]
+        sees_both_orders = unordered and tile["tile_row"][0] == tile["tile_col"][0]
+
+        found = [(ids[:0], ids[:0], np.empty(0))]
+        for start in range(0, len(seekers) if len(offers) else 0, _SEEKERS_PER_PRODUCT):
+            some = seekers[start : start + _SEEKERS_PER_PRODUCT]
+            cosines = units[some] @ offered
+            if skip_self:
+                cosines[ids[some, None] == offered_ids] = -np.inf
+            rows, cols = shortlist(cosines)
+            a, b, cosine = some[rows], offers[cols], cosines[rows, cols]
+            keep = np.isfinite(cosine) & (earlier[a] != earlier[b]).all(axis=1)
+            if sees_both_orders:
+                keep &= ids[a] < ids[b]
+            found.append((ids[a[keep]], ids[b[keep]], _distances(cosine[keep])))
+        seeker_ids, offer_ids, distances = map(np.concatenate, zip(*found))
+        if unordered:
+            seeker_ids, offer_ids = np.minimum(seeker_ids, offer_ids), np.maximum(seeker_ids, offer_ids)
+        return pa.table({"seeker_id": seeker_ids, "offer_id": offer_ids, "distance": distances})
+
+    return (
+        _tiles(members, tile_rows, unordered)
+        .groupBy(*BUCKET_KEYS, "tile_row", "tile_col")
+        .applyInArrow(compare_tile, "seeker_id bigint, offer_id bigint, distance double")
+    )

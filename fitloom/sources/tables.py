@@ -1,0 +1,43 @@
+"""The input tables: one Parquet file or folder ``NAME.parquet`` each, read with a declared schema."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+SCHEMAS = {
+    "feature_vectors": """
+        vec_id bigint, dataset_id bigint, features array<double>, response double, created_at timestamp""",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "perf_series": """
+        list_id bigint, row_no int, edition string, first_gflops double, last_gflops double, total_gflops double""",
+    "loss_log": """
+        entry_id bigint, training_id bigint, epoch_no int, phase string, batch_no int, batch_size int, loss float,
+        logged_at timestamp""",
+    "image_files": """
+        file_path string, byte_size bigint, width int, height int, pixels array<smallint>, modified_at timestamp""",
+    "landmark_lines": "line_no bigint, source_file string, line_text string",
+    "landmark_preds": """
+        pred_id bigint, file_path string, model_name string, points array<struct<x: float, y: float>>,
+        predicted_at timestamp""",
+    "plate_marks": "mark_id bigint, record_json string",
+    "plate_detections": """
+        det_id bigint, file_path string, x_min float, y_min float, x_max float, y_max float, label_no int,
+        score double, corners array<array<int>>, logits_box array<array<float>>, logits_quad array<array<float>>,
+        detected_at timestamp""",
+    "card_draws": """
+        table_id bigint, hand_no bigint, seq int, strategy string, holder string, cause string, face_up boolean,
+        card int, left_before int, dealt_at timestamp""",
+    "agent_steps": """
+        step_id bigint, agent_id bigint, episode_id bigint, rule_set string, n_actions int, alpha double,
+        gamma double, epsilon double, phase string, state_key string, action_no int, reward double,
+        next_state_key string, done boolean, acted_at timestamp, received_at timestamp""",
+    "board_moves": """
+        game_id bigint, move_no int, run_id bigint, strategy string, episode_no bigint, agent_side int, n_rows int,
+        n_cols int, n_win int, player int, row_i int, col_j int, net_value float, net_scores array<float>""",
+    "search_rollouts": """
+        rollout_id bigint, search_id bigint, root_board string, cells array<int>, outcome int,
+        finished_at timestamp""",
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of ``data_dir``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
