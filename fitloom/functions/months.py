@@ -1,0 +1,25 @@
+"""Editions written as ``MM/YYYY`` and the month index that orders them."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName, as_column
+
+BASE_YEAR = 1993
+_EDITION = r"\A *(0?[1-9]|1[0-2])/([0-9]{4}) *\z"
+
+
+def month_index(edition: ColumnOrName, base_year: int = BASE_YEAR) -> Column:
+    """Months since the base year began, its January being 1; null unless the text is M/YYYY or MM/YYYY."""
+    month, year = (F.regexp_extract(edition, _EDITION, group).try_cast("int") for group in (1, 2))
+    return (year - base_year) * 12 + month
+
+
+def year_point(month: ColumnOrName, base_year: int = BASE_YEAR) -> Column:
+    """A month index as a fractional year."""
+    return as_column(month) / 12 + base_year
+
+
+def months_of(horizon: range) -> Column:
+    """The month indexes of a forecast horizon as an array."""
+    return F.expr(f"sequence({horizon[0]}, {horizon[-1]}, {horizon.step})")

@@ -24,11 +24,14 @@ def all_finite(values: ColumnOrName, length: int | Column) -> Column:
     return F.equal_null((F.array_size(values) == length) & within_range, F.lit(True))
 
 
-def all_present(values: ColumnOrName, length: int) -> Column:
-    """True for an array of exactly ``length`` entries of any type, none null; never null itself."""
-    values = as_column(values)
-    lowest = F.get(F.sort_array(values), 0)
-    return F.equal_null(F.array_size(values), F.lit(length)) & F.isnotnull(lowest)
+def has_null_entry(integers: ColumnOrName) -> Column:
+    """Whether an array of integers is null or holds a null: exactly then a search for an absent value is null."""
+    return F.isnull(F.array_contains(integers, 0.5))
+
+
+def all_present(integers: ColumnOrName, length: int) -> Column:
+    """True for an array of exactly ``length`` integers, none null; never null itself."""
+    return ~has_null_entry(integers) & (F.array_size(integers) == length)
 
 
 def positive_or_null(value: ColumnOrName) -> Column:

@@ -1,0 +1,106 @@
+"""Four-cornered outlines, ``array<struct<x: int, y: int>>``, with y growing downward.
+
+The functions take the SQL text of an outline, usually just a column name. Those ending in ``_sql`` return SQL text
+too, so that they can be applied to the entries of a list inside a lambda.
+
+A point is inside an outline when an odd number of edges cross its horizontal line strictly to its right, an edge
+crossing when exactly one of its ends has a greater y. This also settles self-crossing and collapsed outlines.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+N_CORNERS = 4
+CORNER_ROLES = ("tl", "tr", "br", "bl")
+
+
+def is_four_pairs_sql(pairs: str) -> str:
+    """Whether a list of integer lists is four [x, y] pairs without nulls; null counts as no."""
+    complete = "array_size(pair) = 2 AND get(pair, 0) IS NOT NULL AND get(pair, 1) IS NOT NULL"
+    return f"coalesce(array_size({pairs}) = {N_CORNERS} AND forall({pairs}, pair -> {complete}), false)"
+
+
+def from_pairs_sql(pairs: str) -> str:
+    """[x, y] pairs as an outline."""
+    return f"transform({pairs}, pair -> named_struct('x', get(pair, 0), 'y', get(pair, 1)))"
+
+
+def bounding_box_sql(outline: str) -> str:
+    """The array of lowest x, lowest y, highest x, highest y."""
+    return f"array(array_min({outline}.x), array_min({outline}.y), array_max({outline}.x), array_max({outline}.y))"
+
+
+def clip_negative(outline: str) -> Column:
+    """The outline with negative coordinates moved to 0."""
+    return F.expr(f"transform({outline}, p -> named_struct('x', greatest(p.x, 0), 'y', greatest(p.y, 0)))")
+
+
+def order_corners(outline: str, tie_order: tuple[int, ...] = (0, 1, 2, 3)) -> Column:
+    """The top-left, top-right, bottom-right and bottom-left corner: the extremes of x + y and y - x.
+
+    One point may fill several roles. Ties go to the position that comes first in ``tie_order``.
+    """
+
+    def lowest(x_sign: int, y_sign: int) -> str:
+        candidates = (
+            f"struct({x_sign}L * {outline}[{i}].x + {y_sign}L * {outline}[{i}].y, {rank}, {outline}[{i}] AS corner)"
+            for rank, i in enumerate(tie_order)
+        )
+        return f"least({', '.join(candidates)}).corner"
+
+    return F.expr(f"array({lowest(1, 1)}, {lowest(-1, 1)}, {lowest(-1, -1)}, {lowest(1, -1)})")
+
+
+def straightened_size(corners: str) -> tuple[Column, Column]:
+    """Width and height of the upright crop: the longer of each two opposite sides, truncated.
+
+    The corners are taken as they come, clockwise from the top left, so pass them through ``order_corners`` first.
+    """
+
+    def side(i: int, j: int) -> str:
+        dx, dy = (f"double({corners}[{i}].{axis}) - {corners}[{j}].{axis}" for axis in "xy")
+        return f"sqrt(pow({dx}, 2) + pow({dy}, 2))"
+
+    width, height = f"greatest({side(0, 1)}, {side(3, 2)})", f"greatest({side(0, 3)}, {side(1, 2)})"
+    return F.expr(f"try_cast({width} AS int)"), F.expr(f"try_cast({height} AS int)")
+
+
+def _edges_sql(outline: str) -> str:
+    """The edges in 64-bit coordinates, each directed downward from (x, y) by (dx, dy)."""
+    following = f"concat(slice({outline}, 2, {N_CORNERS - 1}), slice({outline}, 1, 1))"
+    return f"""zip_with({outline}, {following}, (a, b) -> named_struct(
+        'x', bigint(if(a.y <= b.y, a.x, b.x)),
+        'y', bigint(least(a.y, b.y)),
+        'dx', if(a.y <= b.y, 1, -1) * (bigint(b.x) - a.x),
+        'dy', abs(bigint(b.y) - a.y)))"""
+
+
+def contains(outline: str, x: str, y: str) -> Column:
+    """Whether the point is inside. Products are compared instead of dividing, so points on an edge fall exactly."""
+    crosses = f"e.y <= {y} AND {y} < e.y + e.dy AND ({y} - e.y) * e.dx > ({x} - e.x) * e.dy"
+    return F.expr(f"array_size(filter({_edges_sql(outline)}, e -> {crosses})) % 2 = 1")
+
+
+def mask_runs_sql(outline: str, width: str, height: str) -> str:
+    """The pixels of a photo inside the outline, as runs ``struct<y, x_from, x_to>`` with ``x_to`` excluded.
+
+    Each pixel row is intersected with the edges, so the cost follows the outline's height and not the photo's area.
+    A crossing is rounded up in integer arithmetic, in decimals where 64 bits would overflow.
+    """
+    round_up = "if(e.dx > 0, e.dy - 1, 0)"
+    crossing = f"""e.x + coalesce(
+        try_add(try_multiply(row_y - e.y, e.dx), {round_up}) div e.dy,
+        (CAST(row_y - e.y AS decimal(11)) * e.dx + {round_up}) div e.dy)"""
+    crossings = f"""sort_array(transform(
+        filter(edges, e -> e.y <= row_y AND row_y < e.y + e.dy), e -> int(least(greatest({crossing}, 0), {width}))))"""
+    top, bottom = (f"least(greatest(array_{end}({outline}.y), 0), {height} - 1)" for end in ("min", "max"))
+    rows = f"transform(sequence({top}, {bottom}), row_y -> named_struct('y', row_y, 'xs', {crossings}))"
+    runs = f"""flatten(transform({rows}, r -> array(
+        named_struct('y', r.y, 'x_from', get(r.xs, 0), 'x_to', get(r.xs, 1)),
+        named_struct('y', r.y, 'x_from', get(r.xs, 2), 'x_to', get(r.xs, 3)))))"""
+    return f"flatten(transform(array({_edges_sql(outline)}), edges -> filter({runs}, run -> run.x_from < run.x_to)))"
+
+
+def mask_area(runs: str) -> Column:
+    """The number of pixels in a mask of runs."""
+    return F.expr(f"aggregate({runs}, 0L, (area, run) -> area + (run.x_to - run.x_from))")

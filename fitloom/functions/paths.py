@@ -1,0 +1,27 @@
+"""Parts of file paths."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName
+
+
+def folder_of(path: ColumnOrName) -> Column:
+    """The path before its last slash, or '' without one."""
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+
+
+def through_last_dot(path: ColumnOrName) -> Column:
+    """The path up to and including its last dot, or '' without one."""
+    return F.regexp_extract(path, r"(?s)\A.*\.", 0)
+
+
+def dotted_prefixes(path: ColumnOrName) -> Column:
+    """Every prefix of the path that ends in a dot."""
+    dots = F.array_repeat(F.lit("."), F.regexp_count(path, F.lit(r"\.")))
+    return F.transform(dots, lambda dot, i: F.concat(F.call_function("substring_index", path, dot, i + 1), dot))
+
+
+def path_from(path: ColumnOrName, marker: str) -> Column:
+    """The path from the first ``marker`` on, or all of it without one."""
+    return F.substr(path, F.greatest(F.instr(path, marker), F.lit(1)))

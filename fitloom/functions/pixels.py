@@ -1,0 +1,20 @@
+"""Face thumbnails: 8 by 8 pixels, row by row, each stored as blue, green and red from 0 to 255."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName, as_column
+
+THUMBNAIL_SIDE = 8
+STORED_CHANNELS = ("blue", "green", "red")
+N_ENTRIES = THUMBNAIL_SIDE * THUMBNAIL_SIDE * len(STORED_CHANNELS)
+
+
+def normalize(entry: ColumnOrName, mean: float = 0.5, std: float = 0.5) -> Column:
+    """A stored entry as a network input; by default 0 becomes -1 and 255 becomes 1. Nothing is clipped."""
+    return (as_column(entry) / 255 - mean) / std
+
+
+def normalize_all(entries: ColumnOrName, mean: float = 0.5, std: float = 0.5) -> Column:
+    """``normalize`` for every entry of an array."""
+    return F.transform(entries, lambda entry: normalize(entry, mean, std))

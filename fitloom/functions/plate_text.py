@@ -1,0 +1,58 @@
+"""Plate texts: encoding for a text network, greedy decoding of its output, and the format check.
+
+Class 0 is the blank and class c is character c of the alphabet, counted from 1. Logits are a list of steps, each a
+list of class scores.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName, as_column
+from fitloom.functions.numeric import all_finite
+
+N_STEPS = 20
+# Valid plates, L standing for a letter and D for a digit.
+PLATE_SHAPES = ("LDDDLLDD", "LDDDLLDDD")
+
+
+def encode_text(text: ColumnOrName, alphabet: str) -> Column:
+    """The class of each code point, 0 for one outside the alphabet."""
+    return F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), lambda char: F.instr(F.lit(alphabet), char))
+
+
+def usable_logits(logits: ColumnOrName, alphabet: str, n_steps: int = N_STEPS) -> Column:
+    """The logits if they have ``n_steps`` steps with a finite score for every class, else null."""
+    logits = as_column(logits)
+    complete = F.forall(logits, lambda step: all_finite(step, len(alphabet) + 1))
+    return F.when((F.array_size(logits) == n_steps) & complete, logits)
+
+
+def add_logits(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """The entry-wise sum in double precision, null if either side is."""
+    return F.zip_with(a, b, lambda step_a, step_b: F.zip_with(step_a, step_b, lambda p, q: p.cast("double") + q))
+
+
+def best_classes(logits: ColumnOrName) -> Column:
+    """The highest-scoring class of every step, the lowest on ties."""
+    return F.transform(logits, lambda step: (F.array_position(step, F.array_max(step)) - 1).cast("int"))
+
+
+def collapse_classes(classes: ColumnOrName, alphabet: str) -> Column:
+    """The text that a sequence of classes spells once repeats of the previous step, and then blanks, are dropped."""
+
+    def extend(read: Column, label: Column) -> Column:
+        char = F.when((label > 0) & (label != read["last"]), F.substr(F.lit(alphabet), label, F.lit(1)))
+        return F.struct(F.concat_ws("", read["text"], char).alias("text"), label.alias("last"))
+
+    return F.aggregate(classes, F.expr("named_struct('text', '', 'last', 0)"), extend)["text"]
+
+
+def ctc_decode(logits: ColumnOrName, alphabet: str) -> Column:
+    """Best-path decoding (Graves et al., "Connectionist Temporal Classification", 2006); null for null logits."""
+    return collapse_classes(best_classes(logits), alphabet)
+
+
+def plate_shape(text: ColumnOrName) -> Column:
+    """The text with L for each of A to Z, D for each ASCII digit, and ? for any other code point."""
+    known = F.regexp_replace(text, "[^A-Z0-9]", "?")
+    return F.regexp_replace(F.regexp_replace(known, "[A-Z]", "L"), "[0-9]", "D")

@@ -1,0 +1,31 @@
+"""Lists of points, ``array<struct<x, y>>``, and the square crop that a landmark network sees."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName, as_column
+
+N_POINTS = 971
+CROP_SIZE = 128
+
+
+def pair_up(coords: str) -> Column:
+    """The column of flat coordinates x0, y0, x1, y1, ... as points. It must not be empty."""
+    point = f"named_struct('x', `{coords}`[i], 'y', `{coords}`[i + 1])"
+    return F.expr(f"transform(sequence(0, array_size(`{coords}`) - 2, 2), i -> {point})")
+
+
+def flat_coords(points: ColumnOrName) -> Column:
+    """Points as flat coordinates; the inverse of ``pair_up``."""
+    return F.flatten(F.transform(points, lambda point: F.array(point["x"], point["y"])))
+
+
+def pick_points(points: ColumnOrName, point_nos: ColumnOrName) -> Column:
+    """The points with the given numbers, counted from 0, in the order and with the repeats of that list."""
+    return F.transform(point_nos, lambda point_no: F.get(points, point_no))
+
+
+def crop_margin(side: ColumnOrName, shorter_side: ColumnOrName, size: int = CROP_SIZE) -> Column:
+    """What a central crop cuts off before ``side`` once the shorter side is scaled to ``size`` whole pixels."""
+    scaled = F.rint(as_column(side) * float(size) / as_column(shorter_side))
+    return F.floor((scaled - size) / 2)

@@ -1,0 +1,110 @@
+"""Continuous piecewise-linear growth curves, one per series.
+
+A curve is a line plus hinges ``change × max(x - knot, 0)``: the same family as a network with one hidden layer of
+rectifiers. Hinges are added greedily by least squares (Friedman, "Multivariate Adaptive Regression Splines", 1991),
+which needs no random start and so gives the same curve on every run.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import expressions
+from fitloom.functions.months import months_of
+from fitloom.operators.series import SERIES_KEYS, standardized
+
+MAX_BENDS = 10
+MIN_VALUES = 12
+
+_CURVE_TYPE = "struct<intercept: double, slope: double, bends: array<struct<knot: double, change: double>>, loss: double>"
+_MIN_SEGMENT_VALUES = 3
+_NEGLIGIBLE = 1e-10
+# Largest logarithm whose exponential, and its reciprocal, is a finite positive double.
+_MAX_LOG = 700
+
+
+def _hinge_products(x: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Dot products of the hinge at every x with each column, by suffix sums in linear time."""
+    plain, weighted = (np.cumsum(values[::-1], axis=0)[::-1] for values in (columns, columns * x[:, None]))
+    return weighted - x[:, None] * plain
+
+
+def _gains(x: np.ndarray, basis: np.ndarray, residual: np.ndarray) -> np.ndarray:
+    """The squared error that a further hinge at each x would remove, given an orthonormal basis of the curve so far."""
+    products = _hinge_products(x, np.column_stack([residual, x, np.ones_like(x), basis]))
+    squared_norms = products[:, 1] - x * products[:, 2]
+    unexplained = squared_norms - np.square(products[:, 3:]).sum(axis=1)
+    is_new = unexplained > _NEGLIGIBLE * (1 + squared_norms)
+    return np.divide(np.square(products[:, 0]), unexplained, out=np.zeros_like(x), where=is_new)
+
+
+def fit_curve(x: np.ndarray, y: np.ndarray, max_bends: int = MAX_BENDS) -> dict:
+    """Fit one series with ascending ``x``.
+
+    Forecasts follow the last segment, so bends keep a few values clear of the ends and of each other, and after the
+    first they must pay for their two parameters under the Bayesian information criterion. The first bend gives up
+    that clearance if keeping it would forgo a third of the best bend's gain.
+    """
+    n, knots = len(x), []
+    is_clear = (np.arange(n) >= _MIN_SEGMENT_VALUES) & (np.arange(n) < n - _MIN_SEGMENT_VALUES)
+    while True:
+        basis, triangle = np.linalg.qr(np.column_stack([np.ones(n), x, np.maximum(x[:, None] - x[knots], 0)]))
+        residual = y - basis @ (basis.T @ y)
+        error = residual @ residual
+        if len(knots) == max_bends or error <= _NEGLIGIBLE:
+            break
+        gains = _gains(x, basis, residual)
+        best = np.argmax(gains * is_clear)
+        if not knots and gains[best] < gains.max() * 2 / 3:
+            best = np.argmax(gains)
+        if gains[best] <= error * (1 - n ** (-2 / n) if knots else _NEGLIGIBLE):
+            break
+        knots.append(best)
+        is_clear &= np.abs(np.arange(n) - best) >= _MIN_SEGMENT_VALUES
+    intercept, slope, *changes = np.linalg.solve(triangle, basis.T @ y)
+    bends = [{"knot": knot, "change": change} for knot, change in sorted(zip(x[knots], changes))]
+    return {"intercept": intercept, "slope": slope, "bends": bends, "loss": error / n}
+
+
+def fit_curves(series: DataFrame, max_bends: int = MAX_BENDS, min_values: int = MIN_VALUES) -> DataFrame:
+    """One row per series with enough values: its history, its scaling, and its ``curve`` in standardised units.
+
+    ``curve.loss`` is the final training loss, the mean squared error in those units.
+    """
+
+    @F.arrow_udf(_CURVE_TYPE)
+    def curves(months: pa.Array, values: pa.Array) -> pa.Array:
+        pairs = zip(months.to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False))
+        return pa.array([fit_curve(x, y, max_bends) for x, y in pairs])
+
+    scaling = ["log_mean", "log_std", "month_mean", "month_std"]
+    return (
+        standardized(series)
+        .groupBy(*SERIES_KEYS, *scaling)
+        .agg(F.expr("sort_array(collect_list(struct(month_index, actual, z_month, z_value))) AS history"))
+        .where(f"size(history) >= {min_values}")
+        .select(
+            *SERIES_KEYS,
+            *scaling,
+            *expressions("history.month_index AS months", "history.actual AS actuals"),
+            curves("history.z_month", "history.z_value").alias("curve"),
+        )
+    )
+
+
+def predict(curves: DataFrame, horizon: range) -> DataFrame:
+    """Each curve at its series' own months and over the horizon, in the original units, beside the actual values."""
+    z_value = """aggregate(
+        curve.bends, curve.intercept + curve.slope * z_month,
+        (total, bend) -> total + bend.change * greatest(z_month - bend.knot, 0D))"""
+    return (
+        curves.select("*", F.posexplode(F.array_union("months", months_of(horizon))).alias("slot", "month_index"))
+        .withColumn("z_month", F.expr("(month_index - month_mean) / month_std"))
+        .selectExpr(
+            *SERIES_KEYS,
+            "month_index",
+            "get(actuals, slot) AS actual",
+            f"exp(greatest(least({z_value} * log_std + log_mean, {_MAX_LOG}D), -{_MAX_LOG}D)) AS predicted",
+        )
+    )

@@ -1,0 +1,165 @@
+"""Post-processing of the plate detector and the text network.
+
+Copies of a detection are removed after its logits have been decoded, so no shuffle ever carries logits.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions import outlines
+from fitloom.functions.columns import expressions
+from fitloom.functions.numeric import all_finite, is_finite
+from fitloom.functions.plate_text import add_logits, ctc_decode, usable_logits
+from fitloom.operators.frames import evaluate_once
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.plates import PLATE_LABEL, straightened
+
+CONFIDENT_SCORE, NEAR_SCORE, FALLBACK_SCORE = 0.95, 0.9, 0.5
+LABEL_NAMES = {PLATE_LABEL: "plate"}
+
+
+def scores_above(threshold: float) -> Column:
+    """Whether the score is finite and strictly above the threshold. As a filter it reaches the scan."""
+    return F.expr(f"score > {float(threshold)}D AND score < double('inf')")
+
+
+def has_finite_box() -> Column:
+    return all_finite(F.array("x_min", "y_min", "x_max", "y_max"), 4)
+
+
+def label_name(label_no: str, names: Mapping[int, str]) -> Column:
+    """The name of a label, null for an unknown one."""
+    return F.try_element_at(F.create_map(*(F.lit(part) for pair in names.items() for part in pair)), label_no)
+
+
+def keep_with_fallback(
+    detections: DataFrame,
+    confident: float = CONFIDENT_SCORE,
+    near: float = NEAR_SCORE,
+    fallback: float = FALLBACK_SCORE,
+) -> DataFrame:
+    """Keep confident boxes, the near misses beside them, and weaker boxes in photos that would otherwise have none."""
+    scored = detections.select("det_id", "file_path", "score")
+    sure_photos = scored.where(scores_above(confident)).selectExpr("file_path", "true AS has_confident").distinct()
+    reason = (
+        F.when(scores_above(confident), "confident")
+        .when(F.isnotnull("has_confident") & scores_above(near), "near")
+        .when(F.isnull("has_confident") & scores_above(fallback), "fallback")
+    )
+    candidates = scored.where(scores_above(min(confident, near, fallback))).distinct()
+    return (
+        lookup_join(candidates, sure_photos, ["file_path"], "left")
+        .select("det_id", "file_path", "score", reason.alias("reason"))
+        .where("reason IS NOT NULL")
+    )
+
+
+def threshold_sweep(detections: DataFrame, photos: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """For each threshold, how many of the distinct ``photos`` keep no box, one or several. One pass for all."""
+    boxes = detections.where(scores_above(min(percents) / 100)).select("det_id", "file_path", "score").distinct()
+    counts = boxes.groupBy("file_path").agg(*(F.count_if(scores_above(p / 100)).alias(f"n_{p}") for p in percents))
+    tallies = [
+        f"""named_struct(
+            'threshold_pct', {p},
+            'n_boxes', coalesce(sum(n_{p}), 0),
+            'photos_none', count_if(n_{p} = 0),
+            'photos_one', count_if(n_{p} = 1),
+            'photos_many', count_if(n_{p} > 1))"""
+        for p in percents
+    ]
+    per_photo = photos.select("file_path").join(counts, "file_path", "left").fillna(0)
+    return per_photo.selectExpr(f"inline(array({', '.join(tallies)}))")
+
+
+def crop_geometry(
+    detections: DataFrame, threshold: float = CONFIDENT_SCORE, names: Mapping[int, str] = LABEL_NAMES
+) -> DataFrame:
+    """Label, ordered corners and crop size of confident detections; the box stands in for a missing outline."""
+    box_corners = """try_cast(
+        array(array(x_min, y_min), array(x_max, y_min), array(x_min, y_max), array(x_max, y_max))
+        AS array<array<int>>)"""
+    kept = (
+        detections.where(scores_above(threshold) & has_finite_box())
+        .withColumn("from_box", ~F.expr(outlines.is_four_pairs_sql("corners")))
+        .select(
+            "det_id",
+            label_name("label_no", names).alias("label_name"),
+            "from_box",
+            F.expr(outlines.from_pairs_sql(f"if(from_box, {box_corners}, corners)")).alias("outline"),
+        )
+        .distinct()
+    )
+    corners = outlines.order_corners("outline", tie_order=(0, 2, 1, 3))
+    return straightened(kept, ["det_id", "label_name", "from_box"], corners)
+
+
+def box_centres(detections: DataFrame) -> DataFrame:
+    """``det_id, file_path, x, y`` of every distinct detection with a finite box."""
+    centres = ["(double(x_min) + x_max) / 2 AS x", "(double(y_min) + y_max) / 2 AS y"]
+    return detections.where(has_finite_box()).selectExpr("det_id", "file_path", *centres).distinct()
+
+
+def _with_usable_logits(detections: DataFrame, alphabet: str) -> DataFrame:
+    return evaluate_once(
+        detections, box=usable_logits("logits_box", alphabet), quad=usable_logits("logits_quad", alphabet)
+    )
+
+
+def decode_crops(detections: DataFrame, alphabet: str) -> DataFrame:
+    """What the box crop, the straightened crop and their summed logits read; null where logits are unusable."""
+    texts = _with_usable_logits(detections, alphabet).select(
+        "det_id",
+        ctc_decode("box", alphabet).alias("box_text"),
+        ctc_decode("quad", alphabet).alias("quad_text"),
+        ctc_decode(add_logits("box", "quad"), alphabet).alias("sum_text"),
+    )
+    return texts.distinct()
+
+
+def summed_texts(detections: DataFrame, alphabet: str) -> DataFrame:
+    """``det_id, sum_text`` of the detections whose two crops both have usable logits."""
+    both = _with_usable_logits(detections, alphabet).where("box IS NOT NULL AND quad IS NOT NULL")
+    return both.select("det_id", ctc_decode(add_logits("box", "quad"), alphabet).alias("sum_text")).distinct()
+
+
+def placed_texts(detections: DataFrame, alphabet: str, threshold: float = CONFIDENT_SCORE) -> DataFrame:
+    """``file_path, placed``: the text of each confident detection, behind the fields that order it in its photo.
+
+    Both crops' logits are summed, or the only usable ones are taken. Works on streams too.
+    """
+    confident = _with_usable_logits(detections.where(scores_above(threshold) & is_finite("x_min")), alphabet)
+    text = ctc_decode(F.coalesce(add_logits("box", "quad"), "box", "quad"), alphabet)
+    return (
+        evaluate_once(confident, text=text)
+        .where("text IS NOT NULL")
+        .selectExpr("file_path", "struct(x_min - x_min % 1 AS left_edge, det_id, text) AS placed")
+    )
+
+
+def photo_readings(texts: DataFrame, photos: DataFrame | None = None) -> DataFrame:
+    """``file_path, plates, n_plates``: each photo's distinct texts from left to right; '' for further ``photos``.
+
+    A photo's texts are its result row, so they are the least that can be gathered in one place.
+    """
+    if photos is not None:
+        texts = texts.unionByName(photos.select("file_path"), allowMissingColumns=True)
+    return (
+        texts.groupBy("file_path")
+        .agg(F.expr("sort_array(collect_set(placed)) AS placed"))
+        .selectExpr("file_path", "concat_ws(' ', placed.text) AS plates", "array_size(placed) AS n_plates")
+    )
+
+
+def reading_errors(truths: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per photo, who erred: the detector if the number of plates is wrong, the reader if only the text is."""
+    verdict = "CASE WHEN n_true != n_plates THEN 'detector' WHEN truth = plates THEN 'correct' ELSE 'reader' END"
+    return truths.join(readings, "file_path").select(
+        "file_path",
+        "truth",
+        "n_true",
+        *expressions(
+            "plates AS reading", "n_plates AS n_read", f"{verdict} AS verdict", "levenshtein(truth, plates) AS edits"
+        ),
+    )

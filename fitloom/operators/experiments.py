@@ -1,0 +1,49 @@
+"""The folder of a training run: its metrics log and its best checkpoint."""
+
+import io
+import json
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from fitloom import storage
+
+Weights = dict[str, np.ndarray]
+
+_WEIGHTS_FILE = "weights.npz"
+
+
+def save_weights(spark: SparkSession, folder: str, weights: Weights) -> None:
+    """Save named arrays as the next version in ``folder``."""
+    content = io.BytesIO()
+    np.savez(content, **weights)
+    storage.write_bytes(spark, f"{storage.next_version(spark, folder)}/{_WEIGHTS_FILE}", content.getvalue())
+
+
+def load_weights(spark: SparkSession, folder: str) -> Weights:
+    """Load the newest arrays saved in ``folder``."""
+    content = storage.read_bytes(spark, f"{storage.latest_version(spark, folder, _WEIGHTS_FILE)}/{_WEIGHTS_FILE}")
+    return dict(np.load(io.BytesIO(content), allow_pickle=False))
+
+
+class Experiment:
+    """Logs each epoch's losses and replaces the checkpoint whenever the validation loss strictly improves."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self.best_loss = math.inf
+
+    def end_epoch(self, epoch_no: int, train_loss: float, val_loss: float, weights: Weights) -> None:
+        entry = json.dumps({"epoch_no": epoch_no, "train_loss": train_loss, "val_loss": val_loss})
+        storage.write_bytes(self.spark, f"{self.folder}/metrics/epoch-{epoch_no:05d}.json", entry.encode())
+        if val_loss < self.best_loss:
+            self.best_loss = val_loss
+            save_weights(self.spark, f"{self.folder}/checkpoint", weights)
+
+    def best_weights(self) -> Weights:
+        """The best checkpoint, read back from storage."""
+        return load_weights(self.spark, f"{self.folder}/checkpoint")
+
+    def metrics(self) -> DataFrame:
+        return self.spark.read.schema("epoch_no int, train_loss double, val_loss double").json(f"{self.folder}/metrics")

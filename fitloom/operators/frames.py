@@ -18,6 +18,15 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits than cores, ahead of heavy work per row.
+
+    A large input has splits enough and is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def transform_fields(df: DataFrame, names: Iterable[str], function: Callable[[Column], Column]) -> DataFrame:
     """Apply ``function`` to those of the named columns that exist; chainable through ``DataFrame.transform``."""
     return df.withColumns({name: function(F.col(name)) for name in names if name in df.columns})

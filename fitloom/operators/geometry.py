@@ -1,0 +1,116 @@
+"""Chainable steps that move face points: ``faces.transform(with_crop_geometry).transform(to_crop)``.
+
+Each step works on either shape of table: one row per face with a list ``points``, or one row per point with ``x`` and
+``y``. The second stays in generated code, so explode first when the result is wanted per point anyway.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import expressions
+from fitloom.functions.draws import uniform, uniform_between, uniform_index
+from fitloom.functions.points import CROP_SIZE, crop_margin, pair_up
+
+
+def with_points(faces: DataFrame) -> DataFrame:
+    """Turn the flat list ``coords`` into the list ``points``."""
+    return faces.withColumn("points", pair_up("coords")).drop("coords")
+
+
+def one_row_per_point(faces: DataFrame) -> DataFrame:
+    """Explode the list ``points``, or the flat list ``coords``, into ``point_no, x, y``."""
+    if "points" in faces.columns:
+        points = faces.selectExpr("*", "posexplode_outer(points) AS (point_no, point)")
+        return points.selectExpr("* EXCEPT (points, point)", "point.x", "point.y")
+    points = faces.selectExpr("*", "explode(sequence(0, int(array_size(coords) div 2) - 1)) AS point_no")
+    return points.selectExpr("* EXCEPT (coords)", "coords[2 * point_no] AS x", "coords[2 * point_no + 1] AS y")
+
+
+def move_points(faces: DataFrame, move: Callable[[Column, Column], tuple[Column, Column]]) -> DataFrame:
+    """Replace every point by ``move(x, y)``, which may also read the face's other columns."""
+    if "points" not in faces.columns:
+        return faces.withColumns(dict(zip("xy", move(*expressions("x", "y")))))
+
+    def moved(point: Column) -> Column:
+        x, y = move(point["x"], point["y"])
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    return faces.withColumn("points", F.transform("points", moved))
+
+
+def with_crop_geometry(photos: DataFrame, size: int = CROP_SIZE) -> DataFrame:
+    """From positive ``width`` and ``height``, add how the photo is scaled and cut to its central square.
+
+    ``scale_coef`` takes the shorter side to ``size`` and ``pixel_span`` is its inverse, kept apart because it is exact
+    where a division by ``scale_coef`` would round. ``margin_x`` and ``margin_y`` are in scaled pixels.
+    """
+    shorter = F.least("width", "height")
+    return photos.withColumns(
+        {
+            "scale_coef": size / shorter,
+            "pixel_span": shorter / size,
+            "margin_x": crop_margin("width", shorter, size),
+            "margin_y": crop_margin("height", shorter, size),
+        }
+    )
+
+
+def to_crop(faces: DataFrame) -> DataFrame:
+    """Scale photo coordinates and shift them by the margins. Points outside the crop stay."""
+    scale, margin_x, margin_y = expressions("scale_coef", "margin_x", "margin_y")
+    return move_points(faces, lambda x, y: (x * scale - margin_x, y * scale - margin_y))
+
+
+def to_photo(faces: DataFrame) -> DataFrame:
+    """Undo ``to_crop``."""
+    span, margin_x, margin_y = expressions("pixel_span", "double(margin_x)", "double(margin_y)")
+    return move_points(faces, lambda x, y: ((x + margin_x) * span, (y + margin_y) * span))
+
+
+def draw_flips(faces: DataFrame, key: str, seed: int, probability: float = 0.5) -> DataFrame:
+    """Add ``flipped``, drawn independently for each value of ``key``."""
+    return faces.withColumn("flipped", uniform(seed, "flip", key) < probability)
+
+
+def flip(faces: DataFrame) -> DataFrame:
+    """Mirror the points of ``flipped`` faces across the photo's ``width``. Their order stays."""
+    flipped, width = expressions("flipped", "width")
+    return move_points(faces, lambda x, y: (F.when(flipped, F.try_subtract(width, x)).otherwise(x), y))
+
+
+def draw_affine(
+    faces: DataFrame,
+    key: str,
+    seed: int,
+    max_degrees: float = 10.0,
+    zooms: tuple[float, float] = (0.9, 1.1),
+    shift_divisor: int = 10,
+) -> DataFrame:
+    """Add uniform draws per ``key``: ``angle``, ``zoom``, and whole shifts ``dx, dy`` up to side / shift_divisor."""
+
+    def shift(side: str) -> Column:
+        reach = F.expr(f"int({side} div {shift_divisor})")
+        return uniform_index(reach * 2 + 1, seed, f"shift along {side}", key) - reach
+
+    return faces.withColumns(
+        {
+            "angle": uniform_between(-max_degrees, max_degrees, seed, "angle", key),
+            "zoom": uniform_between(*zooms, seed, "zoom", key),
+            "dx": shift("width"),
+            "dy": shift("height"),
+        }
+    )
+
+
+def affine(faces: DataFrame) -> DataFrame:
+    """Rotate by ``angle`` degrees and scale by ``zoom`` about the photo's centre, then shift by ``dx, dy``."""
+    cos, sin = expressions("zoom * cos(radians(angle))", "zoom * sin(radians(angle))")
+    centre_x, centre_y, dx, dy = expressions("width div 2", "height div 2", "dx", "dy")
+
+    def move(x: Column, y: Column) -> tuple[Column, Column]:
+        u, v = x - centre_x, y - centre_y
+        return centre_x + cos * u + sin * v + dx, centre_y - sin * u + cos * v + dy
+
+    return move_points(faces, move)

@@ -1,0 +1,63 @@
+"""Work on the listing of photo files."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import expressions
+from fitloom.functions.numeric import all_present
+from fitloom.functions.paths import dotted_prefixes, folder_of
+from fitloom.functions.pixels import N_ENTRIES, STORED_CHANNELS, THUMBNAIL_SIDE
+
+READABLE = "width > 0 AND height > 0"
+
+
+def readable(images: DataFrame) -> DataFrame:
+    """The photos whose size is known."""
+    return images.where(READABLE)
+
+
+def with_thumbnail(images: DataFrame) -> DataFrame:
+    """The photos whose ``pixels`` are complete."""
+    return images.where(all_present("pixels", N_ENTRIES))
+
+
+def mark_listed(df: DataFrame, images: DataFrame, flag: str) -> DataFrame:
+    """Add the column ``flag``: whether the listing has the row's ``file_path``."""
+    listed = images.selectExpr("file_path", f"true AS {flag}")
+    return df.join(listed, "file_path", "left").fillna({flag: False})
+
+
+def one_row_per_pixel(images: DataFrame) -> DataFrame:
+    """``file_path, row_i, col_j, red, green, blue`` for complete thumbnails."""
+    channels = [
+        f"pixels[{len(STORED_CHANNELS)} * pixel_no + {STORED_CHANNELS.index(name)}] AS {name}"
+        for name in ("red", "green", "blue")
+    ]
+    return (
+        with_thumbnail(images)
+        .selectExpr("file_path", "pixels", f"explode(sequence(0, {THUMBNAIL_SIDE**2 - 1})) AS pixel_no")
+        .selectExpr(
+            "file_path", f"int(pixel_no div {THUMBNAIL_SIDE}) row_i", f"pixel_no % {THUMBNAIL_SIDE} col_j", *channels
+        )
+    )
+
+
+def folder_counts(files: DataFrame) -> DataFrame:
+    """Files and bytes per folder, and readable photos too if the listing has sizes. Sub-folders count apart."""
+    counts = ["count(*) AS n_files", "sum(byte_size) AS total_bytes"]
+    if {"width", "height"} <= set(files.columns):
+        counts.append(f"count_if({READABLE}) AS n_readable")
+    return files.groupBy(folder_of("file_path").alias("folder")).agg(*expressions(*counts))
+
+
+def first_with_prefix(prefixes: DataFrame, files: DataFrame) -> DataFrame:
+    """For each distinct ``prefix``, which must end in a dot, how many paths start with it and the lowest of them.
+
+    A path has only as many such prefixes as it has dots, which turns the search into an equi-join.
+    """
+    matches = (
+        files.select("file_path", F.explode(dotted_prefixes("file_path")).alias("prefix"))
+        .groupBy("prefix")
+        .agg(*expressions("count(*) AS n_matches", "min(file_path) AS first_path"))
+    )
+    return prefixes.select("prefix").distinct().join(matches, "prefix", "left").fillna({"n_matches": 0})

@@ -1,0 +1,43 @@
+"""Scoring a table in batches with any model that maps a matrix of inputs to a matrix of outputs."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName
+from fitloom.functions.pixels import N_ENTRIES, normalize_all
+from fitloom.operators.arrays import to_lists, to_matrix
+from fitloom.operators.sampling import BATCH_SIZE
+
+BatchModel = Callable[[np.ndarray], np.ndarray]
+
+
+def predict_in_batches(
+    inputs: ColumnOrName, n_inputs: int, load_model: Callable[[], BatchModel], batch_size: int = BATCH_SIZE
+) -> Column:
+    """The model's outputs for each row of ``n_inputs`` numbers. ``load_model`` runs once per task."""
+
+    @F.arrow_udf("array<double>")
+    def outputs(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = load_model()
+        for chunk in chunks:
+            matrix = to_matrix(chunk, n_inputs)
+            for start in range(0, len(matrix), batch_size):
+                batch = matrix[start : start + batch_size]
+                yield to_lists(np.asarray(model(batch), dtype=np.float64).reshape(len(batch), -1))
+
+    return outputs(inputs)
+
+
+def predict_faces(photos: DataFrame, load_model: Callable[[], BatchModel], batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Replace complete ``pixels`` by ``coords``, the model's flat points in crop coordinates."""
+    coords = predict_in_batches(normalize_all("pixels"), N_ENTRIES, load_model, batch_size)
+    return photos.withColumn("coords", coords).drop("pixels")
+
+
+def linear_model(weights: np.ndarray, bias: np.ndarray | float) -> BatchModel:
+    """The model ``inputs @ weights + bias``."""
+    return lambda inputs: inputs @ weights + bias

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.storage import checkpoint
-
 # Tables of a few fixed-width columns stay within some tens of megabytes up to this many rows.
 BROADCAST_ROWS = 500_000
 
@@ -23,8 +21,23 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return joined.drop("_route")
 
 
-def measured(df: DataFrame, max_broadcast_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Compute a narrow table once and count it; mark it for broadcast only if the count allows."""
-    stored = checkpoint(df)
-    n_rows = stored.count()
-    return (F.broadcast(stored) if n_rows <= max_broadcast_rows else stored), n_rows
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """A narrow table ready to be joined, and whether it is empty.
+
+    Up to ``max_rows`` rows it is computed now and marked for broadcast. A larger one is returned as it is, for Spark
+    to join by a shuffle.
+    """
+    rows = df.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        return df, False
+    if rows.num_rows == 0:
+        return df.limit(0), True
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)), False
+
+
+def split_by_size(df: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``max_rows`` rows, and those of larger groups or None. Keys must not be null."""
+    large_keys, none_large = broadcast_if_small(df.groupBy(*keys).count().where(f"count > {max_rows}").drop("count"))
+    if none_large:
+        return df, None
+    return df.join(large_keys, list(keys), "left_anti"), df.join(large_keys, list(keys), "left_semi")

@@ -1,0 +1,126 @@
+"""Annotated and predicted face points: choosing, blending and scoring predictions, and answering requests.
+
+Points cross shuffles as flat arrays of numbers and become lists of structs only afterwards.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import expressions
+from fitloom.functions.numeric import all_finite
+from fitloom.functions.points import N_POINTS, flat_coords, pick_points
+from fitloom.operators import geometry
+from fitloom.operators.images import readable
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.sampling import BATCH_SIZE, assign_batches
+
+# Sketched quantiles are off by at most one part in this many of the ranks.
+_QUANTILE_ACCURACY = 500
+
+
+def photo_geometry(images: DataFrame, *kept: str) -> DataFrame:
+    """The size and crop geometry of every readable photo."""
+    return geometry.with_crop_geometry(readable(images).select("file_path", "width", "height", *kept))
+
+
+def annotated_faces(annotations: DataFrame, photos: DataFrame) -> DataFrame:
+    """The valid annotations whose photo is among ``photos``, with its columns."""
+    return annotations.where("status = 'ok'").drop("status").join(photos, "file_path")
+
+
+def usable_predictions(predictions: DataFrame) -> DataFrame:
+    """The predictions that have all their points, all finite, with the coordinates as arrays ``xs`` and ``ys``."""
+    split = predictions.selectExpr("pred_id", "file_path", "model_name", "points.x AS xs", "points.y AS ys")
+    return split.where(all_finite("xs", N_POINTS) & all_finite("ys", N_POINTS))
+
+
+def latest_predictions(predictions: DataFrame) -> DataFrame:
+    """Each model's newest usable prediction for each photo."""
+    return (
+        usable_predictions(predictions)
+        .groupBy("file_path", "model_name")
+        .agg(*expressions("max(pred_id) AS pred_id", "max_by(xs, pred_id) AS xs", "max_by(ys, pred_id) AS ys"))
+    )
+
+
+def restored_predictions(latest: DataFrame, photos: DataFrame) -> DataFrame:
+    """``file_path, model_name, points`` in photo coordinates."""
+    points = F.expr("CAST(arrays_zip(xs, ys) AS array<struct<x: float, y: float>>)")
+    in_crop = lookup_join(latest, photos, ["file_path"]).withColumn("points", points)
+    return geometry.to_photo(in_crop).select("file_path", "model_name", "points")
+
+
+def blended_predictions(latest: DataFrame, photos: DataFrame) -> DataFrame:
+    """``file_path, n_models, points``: each point's mean over the models, in photo coordinates.
+
+    A photo has one row per model by now. Dividing last leaves a single rounding, so a mean that is a whole number
+    comes out whole and truncates correctly.
+    """
+
+    def total(axis: str) -> str:
+        add = "(sums, model) -> zip_with(sums, model, (so_far, value) -> so_far + value)"
+        return f"aggregate(collect_list({axis}), array_repeat(0D, {N_POINTS}), {add}) AS {axis}"
+
+    totals = latest.groupBy("file_path").agg(*expressions("int(count(*)) AS n_models", total("xs"), total("ys")))
+    points = """zip_with(xs, ys, (x, y) -> named_struct(
+        'x', (x + n_models * margin_x) * pixel_span / n_models,
+        'y', (y + n_models * margin_y) * pixel_span / n_models))"""
+    return lookup_join(totals, photos, ["file_path"]).selectExpr("file_path", "n_models", f"{points} AS points")
+
+
+def answer_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Every request with each prediction for its photo: ``coords`` holds the wanted points, truncated to integers.
+
+    A request left unanswered keeps one row whose status tells why: its own defect, or no_prediction.
+    """
+    routed = requests.withColumn("file_path", F.expr("if(status = 'ok', file_path, NULL)"))
+    answers = {
+        "status": F.expr("if(status = 'ok' AND points IS NULL, 'no_prediction', status)"),
+        "coords": F.when(F.isnotnull("points"), flat_coords(pick_points("points", "point_nos")).try_cast("array<int>")),
+    }
+    joined = lookup_join(routed, predictions, ["file_path"], "left")
+    return joined.withColumns(answers).drop("file_path", "points", "point_nos")
+
+
+def _beside_truth(annotations: DataFrame, latest: DataFrame, photos: DataFrame) -> DataFrame:
+    valid = annotations.where("status = 'ok'").select("line_no", "file_path", "coords")
+    return lookup_join(valid, latest.join(photos, "file_path"), ["file_path"])
+
+
+def point_errors(annotations: DataFrame, latest: DataFrame, photos: DataFrame) -> DataFrame:
+    """``model_name, line_no, point_no, error_x, error_y``: prediction minus truth, in crop coordinates."""
+    truth = geometry.to_crop(geometry.one_row_per_point(_beside_truth(annotations, latest, photos)))
+    return truth.selectExpr("model_name", "line_no", "point_no", "xs[point_no] - x error_x", "ys[point_no] - y error_y")
+
+
+def validation_loss(errors: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Per model the error over all coordinates, and the mean of batch means that a validation loop would report."""
+    samples = errors.groupBy("model_name", "line_no").agg(
+        *expressions(
+            "avg(error_x * error_x + error_y * error_y) / 2 AS mse", "avg(abs(error_x) + abs(error_y)) / 2 AS mae"
+        )
+    )
+    return (
+        assign_batches(samples, ["model_name"], ["line_no"], batch_size)
+        .groupBy("model_name", "batch_no")
+        .agg(*expressions("count(*) AS n", "avg(mse) AS mse", "avg(mae) AS mae"))
+        .groupBy("model_name")
+        .agg(
+            *expressions(
+                "sum(n) AS n_samples",
+                "sum(n * mse) / sum(n) AS mse",
+                "sum(n * mae) / sum(n) AS mae",
+                "avg(mse) AS batch_mse",
+            )
+        )
+    )
+
+
+def error_quantiles(errors: DataFrame) -> DataFrame:
+    """Per model and point the median and 95th percentile of the Euclidean error, from mergeable sketches."""
+    distance = "sqrt(error_x * error_x + error_y * error_y)"
+    return (
+        errors.groupBy("model_name", "point_no")
+        .agg(*expressions("count(*) AS n", f"percentile_approx({distance}, array(0.5, 0.95), {_QUANTILE_ACCURACY}) q"))
+        .selectExpr("model_name", "point_no", "n", "q[0] AS p50", "q[1] AS p95")
+    )

@@ -22,7 +22,7 @@ from fitloom.functions.numeric import all_finite
 from fitloom.functions.vectors import cosine_distance, hash_distance, plane_signs
 from fitloom.operators import similarity
 from fitloom.operators.estimators import VECTOR, VectorStage, parameter
-from fitloom.operators.joins import measured
+from fitloom.operators.joins import broadcast_if_small
 from fitloom.operators.ordering import first_rows
 from fitloom.operators.sampling import head
 
@@ -184,7 +184,7 @@ class HyperplaneLshModel(Model, _LshStage):
         Stored vectors are shuffled only for the buckets that a new vector falls in.
         """
         arrivals = similarity.bucket_members(similarity.as_seekers(self.index(dataset, idCol)))
-        visited, _ = measured(arrivals.select(*similarity.BUCKET_KEYS).distinct())
+        visited, _ = broadcast_if_small(arrivals.select(*similarity.BUCKET_KEYS).distinct())
         stored = similarity.bucket_members(similarity.as_offers(index)).join(visited, similarity.BUCKET_KEYS, "semi")
         return self._close_pairs(arrivals.unionByName(stored), threshold).toDF("new_id", "stored_id", "distance")
 

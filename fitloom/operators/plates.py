@@ -1,0 +1,99 @@
+"""Annotated plates as training data for the detector and the text network."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions import outlines
+from fitloom.functions.columns import expressions
+from fitloom.functions.plate_text import PLATE_SHAPES, encode_text, plate_shape
+from fitloom.functions.points import flat_coords
+from fitloom.operators.frames import evaluate_once
+from fitloom.operators.images import readable
+
+PLATE_LABEL = 1
+
+
+def straightened(df: DataFrame, kept: list[str], ordered_corners: Column) -> DataFrame:
+    """The ``kept`` columns, the corners as ``tl_x`` to ``bl_y``, and the size of the upright crop."""
+    coords = [f"quad[{i}].{axis} AS {role}_{axis}" for i, role in enumerate(outlines.CORNER_ROLES) for axis in "xy"]
+    width, height = outlines.straightened_size("quad")
+    return evaluate_once(df, quad=ordered_corners).select(
+        *kept, *expressions(*coords), width.alias("crop_width"), height.alias("crop_height")
+    )
+
+
+def rectify(plates: DataFrame) -> DataFrame:
+    """The ordered corners and crop size of annotated plates, after moving negative coordinates to 0."""
+    clipped = evaluate_once(plates, clipped=outlines.clip_negative("outline"))
+    return straightened(clipped, ["mark_id", "plate_no"], outlines.order_corners("clipped"))
+
+
+def text_samples(plates: DataFrame, alphabet: str) -> DataFrame:
+    """Two samples per plate with a text: its outline, and its bounding box, in which the text appears tilted."""
+    encoded = evaluate_once(
+        plates.where("text IS NOT NULL"), clipped=outlines.clip_negative("outline"), seq=encode_text("text", alphabet)
+    )
+    coords = F.when(F.col("boxed"), F.expr(outlines.bounding_box_sql("clipped"))).otherwise(flat_coords("clipped"))
+    samples = encoded.selectExpr("*", "explode(array(false, true)) AS boxed").withColumn("coords", coords)
+    return samples.selectExpr(
+        "mark_id", "plate_no", "boxed", "file_path", "coords", "text AS plate_text", "seq", "array_size(seq) AS seq_len"
+    )
+
+
+def without_text_samples(records: DataFrame) -> DataFrame:
+    """``mark_id, plate_no, reason`` for what yields no text sample: broken records, bad boxes and missing texts."""
+    bad_boxes = "array_except(slice(sequence(0, n_plates), 1, n_plates), plates.plate_no)"
+    no_texts = "filter(plates, plate -> plate.text IS NULL).plate_no"
+    defects = f"""if(
+        status = 'ok',
+        concat(
+            transform({bad_boxes}, i -> named_struct('plate_no', i, 'reason', 'bad_box')),
+            transform({no_texts}, i -> named_struct('plate_no', i, 'reason', 'no_text'))),
+        array(named_struct('plate_no', CAST(NULL AS int), 'reason', status)))"""
+    return records.selectExpr("mark_id", f"inline({defects})")
+
+
+def detector_targets(records: DataFrame, images: DataFrame) -> DataFrame:
+    """One target per ok record with a readable photo: parallel lists of plate numbers, boxes, labels and masks."""
+    sizes = readable(images).select("file_path", "width", "height")
+    return (
+        records.where("status = 'ok'")
+        .join(sizes, "file_path")
+        .selectExpr(
+            "mark_id",
+            "file_path",
+            "width",
+            "height",
+            "plates.plate_no AS plate_nos",
+            f"transform(plates, plate -> {outlines.bounding_box_sql('plate.outline')}) AS boxes",
+            f"array_repeat({PLATE_LABEL}, array_size(plates)) AS labels",
+            f"transform(plates, plate -> {outlines.mask_runs_sql('plate.outline', 'width', 'height')}) AS masks",
+        )
+    )
+
+
+def target_summary(targets: DataFrame) -> DataFrame:
+    """One row per plate of the targets: its box, its label and the number of pixels in its mask."""
+    bounds = [f"boxes[{i}] AS {name}" for i, name in enumerate(("x_min", "y_min", "x_max", "y_max"))]
+    return targets.selectExpr("mark_id", "file_path", "inline(arrays_zip(plate_nos, boxes, labels, masks))").select(
+        *expressions("mark_id", "plate_nos AS plate_no", "file_path", *bounds, "labels AS label_no"),
+        outlines.mask_area("masks").alias("mask_pixels"),
+    )
+
+
+def true_readings(records: DataFrame) -> DataFrame:
+    """``file_path, truth, n_true``: the texts of each photo's newest ok record, from left to right."""
+    placed = """sort_array(transform(
+        filter(plates, plate -> plate.text IS NOT NULL),
+        plate -> struct(array_min(plate.outline.x), plate.plate_no, plate.text AS text))).text"""
+    return (
+        evaluate_once(records.where("status = 'ok'"), texts=F.expr(placed))
+        .groupBy("file_path")
+        .agg(F.expr("max_by(texts, mark_id) AS texts"))
+        .selectExpr("file_path", "concat_ws(' ', texts) AS truth", "array_size(texts) AS n_true")
+    )
+
+
+def check_format(texts: DataFrame, text: str = "plate_text") -> DataFrame:
+    """Add each text's ``shape`` of letters and digits, and ``format_ok``."""
+    return texts.withColumn("shape", plate_shape(text)).withColumn("format_ok", F.col("shape").isin(*PLATE_SHAPES))

@@ -1,0 +1,124 @@
+"""Growth trends of many ranking lists at once.
+
+The first step keeps one row per list and month. Years have four digits, so from then on a list has at most 120,000
+rows however often it was corrected, and windows over a list are safe.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import constant, expressions
+from fitloom.functions.months import month_index, months_of, year_point
+from fitloom.functions.numeric import positive_or_null
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.scaling import mean_and_scale, standardize
+
+MEASURES = ("first", "last", "total")
+SERIES_KEYS = ("list_id", "measure")
+
+# Rounding in a fitted line must not make a series that sits exactly on its goal miss it.
+_LOG_GOAL_SLACK = 1e-12
+
+
+def checked_rows(lists: DataFrame) -> DataFrame:
+    """Each distinct row with its month index, its usable measures, and a status: ok, replaced or bad_edition."""
+    measures = [positive_or_null(f"{name}_gflops").alias(f"{name}_gflops") for name in MEASURES]
+    rows = lists.select("list_id", "row_no", month_index("edition").alias("month_index"), *measures)
+    latest = rows.groupBy("list_id", "month_index").agg(F.expr("max(row_no) AS latest_row"))
+    status = "CASE WHEN month_index IS NULL THEN 'bad_edition' WHEN row_no < latest_row THEN 'replaced' ELSE 'ok' END"
+    return lookup_join(rows.distinct(), latest, ["list_id", "month_index"], "left").selectExpr(
+        "list_id", "row_no", "month_index", f"{status} AS status", *(f"{name}_gflops" for name in MEASURES)
+    )
+
+
+def monthly_values(lists: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One row per list and readable month, from its last row; a column per measure, null unless finite and positive."""
+    return (
+        lists.withColumn("month_index", month_index("edition"))
+        .where("month_index IS NOT NULL")
+        .groupBy("list_id", "month_index")
+        .agg(*(F.max_by(positive_or_null(f"{name}_gflops"), "row_no").alias(name) for name in measures))
+    )
+
+
+def _measures_of(wide: DataFrame) -> list[str]:
+    return [name for name in wide.columns if name not in ("list_id", "month_index")]
+
+
+def long_form(monthly: DataFrame) -> DataFrame:
+    """One row per list, measure and month that has a value: ``actual`` and its logarithm ``log_value``."""
+    values = monthly.unpivot(["list_id", "month_index"], _measures_of(monthly), "measure", "actual")
+    return values.where("actual IS NOT NULL").selectExpr(*SERIES_KEYS, "month_index", "actual", "ln(actual) log_value")
+
+
+def standardized(series: DataFrame) -> DataFrame:
+    """Standardise both axes of every series, keeping the means and divisors that undo it."""
+    whole_series = Window.partitionBy(*SERIES_KEYS)
+    log_mean, log_std = mean_and_scale("log_value", whole_series)
+    month_mean, month_std = mean_and_scale("month_index", whole_series)
+    scales = {"log_mean": log_mean, "log_std": log_std, "month_mean": month_mean, "month_std": month_std}
+    return series.withColumns(scales).withColumns(
+        {
+            "z_value": standardize("log_value", F.col("log_mean"), F.col("log_std")),
+            "z_month": standardize("month_index", F.col("month_mean"), F.col("month_std")),
+        }
+    )
+
+
+def log_trends(monthly: DataFrame) -> DataFrame:
+    """Per list and measure the least-squares line of log value against month, null below two values."""
+    lines = [
+        f"""named_struct(
+            'slope', regr_slope(ln(`{name}`), month_index),
+            'intercept', regr_intercept(ln(`{name}`), month_index)) AS `{name}`"""
+        for name in _measures_of(monthly)
+    ]
+    return monthly.groupBy("list_id").agg(*expressions(*lines))
+
+
+def forecast_table(trends: DataFrame, horizon: range) -> DataFrame:
+    """One row per list and future month, with the measures' forecasts side by side."""
+    forecasts = [
+        f"exp(`{name}`.intercept + `{name}`.slope * month_index) AS {name}_forecast" for name in _measures_of(trends)
+    ]
+    future = trends.withColumn("month_index", F.explode(months_of(horizon)))
+    return future.select(
+        "list_id", "month_index", year_point("month_index").alias("year_point"), *expressions(*forecasts)
+    )
+
+
+def milestones(trends: DataFrame, goals: Mapping[str, float], horizon: range) -> DataFrame:
+    """Per series the first month of the horizon whose forecast reaches its measure's goal, and the last forecast."""
+    log_goals = constant({name: math.log(goal) - _LOG_GOAL_SLACK for name, goal in goals.items()}, "map<string,double>")
+    return (
+        trends.unpivot("list_id", list(goals), "measure", "line")
+        .where("line.slope IS NOT NULL")
+        .withColumns({"log_goal": F.element_at(log_goals, F.col("measure")), "months": months_of(horizon)})
+        .withColumn("reached_month", F.expr("array_min(filter(months, m -> line.intercept + line.slope * m >= log_goal))"))
+        .select(
+            *SERIES_KEYS,
+            "reached_month",
+            year_point("reached_month").alias("reached_year"),
+            F.expr(f"exp(line.intercept + line.slope * {horizon[-1]}) AS final_forecast"),
+        )
+    )
+
+
+def fitted_history(series: DataFrame) -> DataFrame:
+    """Each value beside its series' trend, with the mean squared log error of that trend."""
+    over = f"OVER (PARTITION BY {', '.join(SERIES_KEYS)})"
+    line = f"regr_intercept(log_value, month_index) {over} + month_index * regr_slope(log_value, month_index) {over}"
+    return (
+        series.withColumn("log_fit", F.expr(line))
+        .where("log_fit IS NOT NULL")
+        .selectExpr(
+            *SERIES_KEYS,
+            "month_index",
+            "actual",
+            "exp(log_fit) AS fitted",
+            f"avg(pow(log_value - log_fit, 2)) {over} AS log_mse",
+        )
+    )

@@ -9,7 +9,7 @@ falls in exactly one tile, so no task grows with the bucket and no candidate is
 tables is reported by the first, which spares a shuffle to remove repeats.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import ColumnOrName, expressions
 from fitloom.functions.vectors import DISTANCE_DECIMALS
 from fitloom.operators.arrays import to_lists, to_matrix
-from fitloom.operators.joins import measured
+from fitloom.operators.joins import broadcast_if_small
 from fitloom.operators.ordering import first_rows
 
 BUCKET_KEYS = ["table_no", "code"]
@@ -93,7 +93,7 @@ def nearest_offers(members: DataFrame, width: int, k: int, skip_self: bool, tile
 
 def _tiles(members: DataFrame, tile_rows: int, unordered: bool) -> DataFrame:
     """Send each seeker to one row of its bucket's tiles and each offer to one column."""
-    crowded, n_crowded = measured(
+    crowded, none_crowded = broadcast_if_small(
         members.groupBy(*BUCKET_KEYS)
         .agg(
             *expressions(
@@ -103,7 +103,7 @@ def _tiles(members: DataFrame, tile_rows: int, unordered: bool) -> DataFrame:
         )
         .where("n_tile_rows > 1 OR n_tile_cols > 1")
     )
-    if n_crowded == 0:
+    if none_crowded:
         return members.selectExpr("*", "0 AS tile_row", "0 AS tile_col")
 
     n_rows, n_cols = "greatest(n_tile_rows, 1)", "greatest(n_tile_cols, 1)"

@@ -1,0 +1,34 @@
+"""Joining points to the outlines that contain them, without pairing all that share a key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions import outlines
+from fitloom.operators.frames import evaluate_once
+
+# Cell sides of the grids, in pixels. The last is wider than any outline with 32-bit corners.
+GRID_SIDES = (1 << 7, 1 << 11, 1 << 32)
+_MAX_CELLS_ACROSS = 4
+
+
+def points_in_outlines(points: DataFrame, shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows with ``x, y`` to the rows of equal keys whose ``outline`` contains the point.
+
+    Each outline is filed under the few cells that it touches in the finest grid that suits its size. A point looks in
+    its own cell of every grid, so it meets only nearby outlines and each of them once.
+    """
+    extent = "greatest(bigint(_box[2]) - _box[0], bigint(_box[3]) - _box[1])"
+    side = " ".join(f"WHEN {extent} < {side * _MAX_CELLS_ACROSS}L THEN {side}L" for side in GRID_SIDES)
+    filed = (
+        evaluate_once(shapes, _box=F.expr(outlines.bounding_box_sql("outline")))
+        .selectExpr("*", f"CASE {side} END AS _side")
+        .selectExpr("*", "explode(sequence(floor(_box[0] / _side), floor(_box[2] / _side))) AS _cell_x")
+        .selectExpr("*", "explode(sequence(floor(_box[1] / _side), floor(_box[3] / _side))) AS _cell_y")
+    )
+    probes = points.withColumn("_side", F.explode(F.array(*map(F.lit, GRID_SIDES)))).selectExpr(
+        "*", "floor(x / _side) AS _cell_x", "floor(y / _side) AS _cell_y"
+    )
+    cell = ["_side", "_cell_x", "_cell_y"]
+    return probes.join(filed, [*keys, *cell]).where(outlines.contains("outline", "x", "y")).drop("_box", *cell)

@@ -1,0 +1,27 @@
+"""Jobs on the photo listing ``image_files``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fitloom.functions.paths import through_last_dot
+from fitloom.functions.pixels import STORED_CHANNELS, normalize
+from fitloom.operators import images
+from fitloom.operators.frames import transform_fields
+from fitloom.sources.tables import read_table
+
+
+def image_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every thumbnail pixel as the red, green and blue values from -1 to 1 that a network takes."""
+    pixels = images.one_row_per_pixel(read_table(spark, data_dir, "image_files"))
+    return pixels.transform(transform_fields, STORED_CHANNELS, normalize)
+
+
+def image_folder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files, bytes and readable photos of every folder."""
+    return images.folder_counts(read_table(spark, data_dir, "image_files"))
+
+
+def photo_prefix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve each detected photo to the first listed file with the same path up to its ending."""
+    detected = read_table(spark, data_dir, "plate_detections").where("contains(file_path, '.')")
+    prefixes = detected.select(through_last_dot("file_path").alias("prefix"))
+    return images.first_with_prefix(prefixes, read_table(spark, data_dir, "image_files"))

@@ -1,0 +1,34 @@
+"""Listing files, and the options under which delimited text keeps every value."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fitloom.storage import save_table
+
+# Quotes are doubled and nothing is trimmed, so separators, quotes, line breaks and outer spaces survive.
+EXACT_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = True) -> DataFrame:
+    """``file_path, byte_size, modified_at`` of the files whose name matches ``pattern``. No file is opened."""
+    return _binary_files(spark, folder, pattern, recursive).drop("content")
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = True) -> DataFrame:
+    """The same listing with each file's bytes in ``content``."""
+    return _binary_files(spark, folder, pattern, recursive)
+
+
+def _binary_files(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> DataFrame:
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=recursive)
+    return files.selectExpr("path AS file_path", "length AS byte_size", "modificationTime AS modified_at", "content")
+
+
+def save_by_status(checked: DataFrame, path: str) -> DataFrame:
+    """In one pass, write the good rows to ``path/status=ok`` and set the others aside, a folder per status."""
+    return save_table(checked, path, partition_by=["status"])

@@ -1,0 +1,133 @@
+"""The tab-separated landmark files, and the submission CSV that answers them.
+
+An annotation line is a photo's name and the x and y of its 971 points. A request line is a name and a JSON list of
+the 30 point numbers wanted for it. Lines arrive as ``line_no, source_file, line_text``, line 0 being the header.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import constant
+from fitloom.functions.numeric import has_null_entry
+from fitloom.functions.points import N_POINTS
+from fitloom.operators.frames import evaluate_once
+from fitloom.operators.joins import broadcast_if_small
+from fitloom.sources.files import EXACT_CSV_OPTIONS
+
+ANNOTATIONS, REQUESTS = "landmarks.csv", "test_points.csv"
+PHOTO_FOLDERS = {ANNOTATIONS: "faces/train/images/", REQUESTS: "faces/test/images/"}
+N_REQUESTED = 30
+SUBMISSION_HEADER = ("file_name", *(f"Point_M{i}_{axis}" for i in range(N_REQUESTED) for axis in "XY"))
+
+_TSV_OPTIONS = {**EXACT_CSV_OPTIONS, "sep": "\t", "lineSep": "\n"}
+# Casting would forgive padded numbers, so the fields after the name may hold nothing but digits and signs.
+_NAME_AND_NUMERALS = r"\A[^\t]*+[-+0-9\t]*+\z"
+_JSON_INTEGER = r"[ \r\n]*+-?+(?:0|[1-9][0-9]*+)[ \r\n]*+"
+_NAME_AND_INTEGER_LIST = rf"\A[^\t]*+\t[ \r\n]*+\[(?:{_JSON_INTEGER}(?:,{_JSON_INTEGER})*+|[ \r\n]*+)\]\z"
+
+
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read plain text files as numbered lines.
+
+    Large files are read in parallel splits. A first pass counts the lines of each split, which gives every split the
+    number of its first line, so the text itself is never sorted.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "value AS line_text",
+        "_metadata.file_name AS source_file",
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _row",
+    )
+    shifts, _ = broadcast_if_small(
+        lines.groupBy("_file", "_split")
+        .agg(F.expr("min(_row) AS first_row"), F.expr("count(*) AS n"))
+        .selectExpr("_file", "_split", "sum(n) OVER (PARTITION BY _file ORDER BY _split) - n - first_row AS _shift")
+    )
+    return lines.join(shifts, ["_file", "_split"]).selectExpr("_row + _shift AS line_no", "source_file", "line_text")
+
+
+def write_numbered_lines(lines: DataFrame, path: str) -> None:
+    """Write lines with their numbers as headed tab-separated files, any number of them in parallel."""
+    lines.select("line_no", "source_file", "line_text").write.options(**_TSV_OPTIONS).csv(path)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read files written by ``write_numbered_lines``."""
+    return spark.read.schema("line_no bigint, source_file string, line_text string").options(**_TSV_OPTIONS).csv(path)
+
+
+def write_small_sources(lines: DataFrame, path: str) -> None:
+    """Write a few lines back as one plain text file per source, in line order."""
+    ordered = lines.coalesce(1).sortWithinPartitions("source_file", "line_no")
+    ordered.selectExpr("source_file", "coalesce(line_text, '')").write.partitionBy("source_file").text(path)
+
+
+def with_photo_names(lines: DataFrame) -> DataFrame:
+    """Add the ``stripped`` line, its first field ``file_name`` and that photo's ``file_path``; null if blank."""
+    folder = F.element_at(constant(PHOTO_FOLDERS, "map<string, string>"), F.col("source_file"))
+    return (
+        evaluate_once(lines, stripped=F.expr(r"btrim(line_text, ' \t\r\n')"))
+        .withColumn("file_name", F.expr(r"nullif(substring_index(stripped, '\t', 1), '')"))
+        .withColumn("file_path", F.concat(folder, "file_name"))
+    )
+
+
+def body_lines(lines: DataFrame, source_file: str) -> DataFrame:
+    """The lines of one source after its header."""
+    return lines.where((F.col("source_file") == source_file) & F.expr("line_no > 0"))
+
+
+def parse_annotations(lines: DataFrame) -> DataFrame:
+    """``line_no, file_name, file_path, status, coords`` for every annotation line.
+
+    The status is blank, bad_count, bad_number or ok. Only ok lines have ``coords``, flat 16-bit x and y values: a
+    form eight times smaller to shuffle than a list of points.
+    """
+    n_numbers = 2 * N_POINTS
+    parsed = evaluate_once(
+        with_photo_names(body_lines(lines, ANNOTATIONS)),
+        numbers=F.expr(rf"try_cast(slice(split(stripped, '\t'), 2, {n_numbers + 1}) AS array<smallint>)"),
+        only_numerals=F.rlike("stripped", F.lit(_NAME_AND_NUMERALS)),
+    )
+    status = f"""CASE
+        WHEN file_name IS NULL THEN 'blank'
+        WHEN array_size(numbers) != {n_numbers} THEN 'bad_count'
+        WHEN NOT only_numerals OR has_gaps THEN 'bad_number'
+        ELSE 'ok' END"""
+    checked = evaluate_once(parsed.withColumn("has_gaps", has_null_entry("numbers")), status=F.expr(status))
+    return checked.selectExpr("line_no", "file_name", "file_path", "status", "if(status = 'ok', numbers, NULL) coords")
+
+
+def parse_requests(lines: DataFrame) -> DataFrame:
+    """``line_no, file_name, file_path, status, point_nos`` for every request line.
+
+    The status is blank, bad_list, bad_count, bad_index or ok. The list is matched against the JSON grammar and then
+    parsed as JSON; it is never evaluated, so program text is simply a bad list.
+    """
+    parsed = evaluate_once(
+        with_photo_names(body_lines(lines, REQUESTS)),
+        is_list=F.rlike("stripped", F.lit(_NAME_AND_INTEGER_LIST)),
+        entries=F.expr(r"from_json(substring_index(stripped, '\t', -1), 'array<double>')"),
+    )
+    status = f"""CASE
+        WHEN file_name IS NULL THEN 'blank'
+        WHEN NOT is_list OR entries IS NULL THEN 'bad_list'
+        WHEN array_size(entries) != {N_REQUESTED} THEN 'bad_count'
+        WHEN array_min(entries) < 0 OR array_max(entries) >= {N_POINTS} THEN 'bad_index'
+        ELSE 'ok' END"""
+    return parsed.withColumn("status", F.expr(status)).selectExpr(
+        "line_no", "file_name", "file_path", "status", "CAST(if(status = 'ok', entries, NULL) AS array<int>) point_nos"
+    )
+
+
+def write_submission(answers: DataFrame, path: str, per: Sequence[str] = ()) -> None:
+    """Write ``file_name`` and the 60 ``coords`` as CSV in request order, a folder for each value of ``per``.
+
+    A large submission comes as several headed part files whose names sort in request order.
+    """
+    coords = [f"coords[{i}] AS {name}" for i, name in enumerate(SUBMISSION_HEADER[1:])]
+    ordered = answers.orderBy(*per, "line_no").selectExpr(*per, "file_name", *coords)
+    ordered.write.partitionBy(*per).options(**EXACT_CSV_OPTIONS).csv(path)

@@ -1,0 +1,78 @@
+"""Plate annotations, ``{"file": PATH, "nums": [{"box": [[x, y], ...], "text": PLATE}]}``, and the plate alphabet."""
+
+from importlib import resources
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitloom.functions.outlines import from_pairs_sql, is_four_pairs_sql
+from fitloom.operators.frames import evaluate_once
+from fitloom.storage import read_bytes
+
+# The fields are variants so that a value of the wrong JSON type is recognised rather than coerced.
+_RECORDS_SCHEMA = "array<struct<file: variant, nums: variant, _checksum: bigint>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def read_alphabet(spark: SparkSession, path: str | None = None) -> str:
+    """The first line of a text file, by default of the one that ships with the package."""
+    content = read_bytes(spark, path) if path else resources.files(__package__).joinpath("plate_alphabet.txt").read_bytes()
+    alphabet = content.decode("utf-8-sig").partition("\n")[0].rstrip("\r")
+    if not alphabet:
+        raise ValueError(f"the first line of {path} is empty")
+    return alphabet
+
+
+def read_marks_file(spark: SparkSession, path: str) -> DataFrame:
+    """``mark_id, record_json`` from multi-line files that each hold one JSON array of records.
+
+    Ids are unique and rise with the position in a file.
+    """
+    records = spark.read.text(path, wholetext=True).select(
+        F.explode(F.from_json("value", "array<string>", {**_STRICT_JSON, "mode": "FAILFAST"})).alias("record_json")
+    )
+    return records.selectExpr("monotonically_increasing_id() AS mark_id", "record_json")
+
+
+def parse_marks(marks: DataFrame) -> DataFrame:
+    """``mark_id, status, file_path, n_plates, plates`` for every record.
+
+    The status is bad_json, no_file, no_nums or ok. ``n_plates`` counts all entries of an ok record, and ``plates``
+    lists those with four integer corners as ``plate_no, outline, text``; a text that is no JSON string is null.
+
+    Spark's JSON parser ignores whatever follows the first value. To see that a text is exactly one object, it is
+    parsed as the first of two list entries, of which the second holds the text's checksum.
+    """
+    framed = F.expr("""concat('[', record_json, ',{"_checksum":', xxhash64(record_json), '}]')""")
+    parsed = evaluate_once(marks, parts=F.from_json(framed, _RECORDS_SCHEMA, _STRICT_JSON))
+    is_whole = "array_size(parts) = 2 AND get(parts, 1)._checksum = xxhash64(record_json)"
+    fields = evaluate_once(
+        parsed.selectExpr("mark_id", f"if({is_whole}, get(parts, 0), NULL) AS record"),
+        file_path=F.expr(_typed_sql("record.file", "STRING", "string")),
+        entries=F.expr("try_cast(record.nums AS array<variant>)"),
+    )
+    box = _typed_sql("try_variant_get(entry, '$.box')", "ARRAY<ARRAY<BIGINT>>", "array<array<int>>")
+    text = _typed_sql("try_variant_get(entry, '$.text')", "STRING", "string")
+    entries = f"transform(entries, (entry, i) -> named_struct('plate_no', i, 'box', {box}, 'text', {text}))"
+    plates = f"""transform(
+        filter({entries}, plate -> {is_four_pairs_sql("plate.box")}),
+        plate -> named_struct('plate_no', plate.plate_no, 'outline', {from_pairs_sql("plate.box")}, 'text', plate.text))"""
+    status = """CASE
+        WHEN record IS NULL THEN 'bad_json' WHEN file_path IS NULL THEN 'no_file' WHEN entries IS NULL THEN 'no_nums'
+        ELSE 'ok' END"""
+    return evaluate_once(
+        fields,
+        status=F.expr(status),
+        n_plates=F.expr("if(file_path IS NULL, NULL, array_size(entries))"),
+        plates=F.expr(f"if(file_path IS NULL, NULL, {plates})"),
+    ).select("mark_id", "status", "file_path", "n_plates", "plates")
+
+
+def _typed_sql(variant: str, json_type: str, data_type: str) -> str:
+    """The variant's value if it has that JSON type, else null."""
+    return f"if(schema_of_variant({variant}) = '{json_type}', try_cast({variant} AS {data_type}), NULL)"
+
+
+def one_row_per_plate(records: DataFrame) -> DataFrame:
+    """``mark_id, file_path, plate_no, outline, text`` for the usable plates of parsed records."""
+    return records.selectExpr("mark_id", "file_path", "inline(plates)")

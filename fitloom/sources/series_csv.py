@@ -1,0 +1,24 @@
+"""Ranking lists as headed CSV files whose first column, the row number, has a blank header."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fitloom.sources.files import EXACT_CSV_OPTIONS
+
+_LIST_SCHEMA = "row_no int, edition string, first_gflops double, last_gflops double, total_gflops double"
+
+
+def write_series_csv(lists: DataFrame, path: str) -> None:
+    """Write any number of lists into shared files, told apart by a last column ``list_id``."""
+    columns = ["edition", "first_gflops", "last_gflops", "total_gflops", "list_id"]
+    lists.select("row_no", *columns).toDF("", *columns).write.options(**EXACT_CSV_OPTIONS).csv(path)
+
+
+def read_series_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read files written by ``write_series_csv``."""
+    return spark.read.schema(f"{_LIST_SCHEMA}, list_id bigint").options(**EXACT_CSV_OPTIONS).csv(path)
+
+
+def read_list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read one list per file, taking the five columns by position. ``list_id`` is the file's path."""
+    rows = spark.read.schema(_LIST_SCHEMA).options(**EXACT_CSV_OPTIONS).csv(path)
+    return rows.selectExpr("_metadata.file_path AS list_id", "*")
