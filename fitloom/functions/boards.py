@@ -1,0 +1,53 @@
+"""Boards of k-in-a-row games as text keys: the cells row by row, 2 for player 1, 0 for player -1 and 1 for free."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName, as_column
+
+X_MARK, FREE_MARK, O_MARK = "2", "1", "0"
+
+
+def cell_number(row: ColumnOrName, col: ColumnOrName, n_rows: ColumnOrName, n_cols: ColumnOrName) -> Column:
+    """The number of a cell, counted row by row from 0; null off the board."""
+    row, col, n_rows, n_cols = map(as_column, (row, col, n_rows, n_cols))
+    return F.when((F.least(row, col) >= 0) & (row < n_rows) & (col < n_cols), row * n_cols + col)
+
+
+def cell_position(cell: ColumnOrName, n_cols: ColumnOrName) -> tuple[Column, Column]:
+    """The row and column of a numbered cell."""
+    return F.floor(as_column(cell) / as_column(n_cols)).cast("int"), F.pmod(cell, n_cols)
+
+
+def cell_owners(key: ColumnOrName) -> Column:
+    """The cells of a key as 1, -1 or 0 for free."""
+    return F.transform(F.split(key, ""), lambda mark: F.ascii(mark) - ord(FREE_MARK))
+
+
+def board_key(owners: ColumnOrName) -> Column:
+    """The inverse of ``cell_owners``."""
+    return F.array_join(F.transform(owners, lambda owner: (owner + 1).cast("string")), "")
+
+
+def plane(key: ColumnOrName, mark: str) -> Column:
+    """1 for each cell that has ``mark``, 0 for the others."""
+    marks = X_MARK + FREE_MARK + O_MARK
+    bits = "".join("1" if other == mark else "0" for other in marks)
+    return F.split(F.translate(key, marks, bits), "").cast("array<int>")
+
+
+def count_marks(key: ColumnOrName, mark: Column) -> Column:
+    """The number of cells that have ``mark``."""
+    return F.length(key) - F.length(F.replace(key, mark))
+
+
+def free_cells(key: ColumnOrName) -> Column:
+    """The numbers of the free cells, ascending."""
+    cells = F.sequence(F.lit(0), F.octet_length(key) - 1)
+    return F.filter(cells, lambda cell: F.substr(key, cell + 1, F.lit(1)) == FREE_MARK)
+
+
+def dueling_offset(value: ColumnOrName, advantages: ColumnOrName) -> Column:
+    """What turns advantages into action values: the state's value minus their mean (Wang et al., ICML 2016)."""
+    total = F.aggregate(advantages, F.lit(0.0), lambda so_far, advantage: so_far + advantage)
+    return as_column(value) - total / F.array_size(advantages)

@@ -1,0 +1,54 @@
+"""Blackjack rules. Cards run from 1, an ace, to 10."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName, as_column, constant
+
+STAND, HIT, DOUBLE = 0, 1, 2
+BEST_TOTAL = 21
+NATURAL_PAYOUT = 1.5
+# A hand that would begin with fewer cards left than this is dealt from a fresh deck.
+RESHUFFLE_BELOW = 15
+# Counting weights of the cards 1 to 10 (the "halves" system).
+CARD_WEIGHTS = (-1.0, 0.5, 1.0, 1.0, 1.5, 1.0, 0.5, 0.0, -0.5, -1.0)
+
+
+def card_weight(card: ColumnOrName) -> Column:
+    """The card's counting weight; 0 for an unread card."""
+    return F.coalesce(F.try_element_at(constant(list(CARD_WEIGHTS), "array<double>"), card), F.lit(0.0))
+
+
+def usable_ace(card_sum: ColumnOrName, has_ace: ColumnOrName) -> Column:
+    """Whether one ace can count 11 instead of 1 without a bust."""
+    return as_column(has_ace) & (as_column(card_sum) <= BEST_TOTAL - 10)
+
+
+def hand_total(card_sum: ColumnOrName, has_ace: ColumnOrName) -> Column:
+    """The sum of the cards with a usable ace as 11."""
+    return (as_column(card_sum) + F.when(usable_ace(card_sum, has_ace), 10).otherwise(0)).cast("int")
+
+
+def hand_reward(
+    player_total: ColumnOrName, dealer_total: ColumnOrName, is_natural: ColumnOrName, doubled: ColumnOrName
+) -> Column:
+    """What the player wins per unit stake. A bust loses even if the dealer busts too."""
+    player, dealer = as_column(player_total), as_column(dealer_total)
+    win = F.when(as_column(is_natural), NATURAL_PAYOUT).otherwise(1.0)
+    single = (
+        F.when(player > BEST_TOTAL, -1.0)
+        .when((dealer > BEST_TOTAL) | (dealer < player), win)
+        .when(dealer == player, 0.0)
+        .otherwise(-1.0)
+    )
+    return single * F.when(as_column(doubled), 2).otherwise(1)
+
+
+def state_total(state_key: ColumnOrName) -> Column:
+    """The player's total at the start of a state key ``total|dealer card|...``; null if it has none."""
+    return F.regexp_extract(state_key, r"\A([0-9]{1,2})\|", 1).try_cast("int")
+
+
+def threshold_action(total: ColumnOrName, stand_above: int) -> Column:
+    """The action of the rule that stands above a total and otherwise hits."""
+    return F.when(as_column(total) > stand_above, STAND).otherwise(HIT)

@@ -1,0 +1,131 @@
+"""From a log of dealt cards to settled hands, card counts and the player's decisions."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions import cards
+from fitloom.functions.cards import BEST_TOTAL, RESHUFFLE_BELOW
+from fitloom.functions.columns import expressions
+from fitloom.operators.ordering import restarting_sum
+
+HAND_KEYS = ["table_id", "hand_no"]
+
+
+def distinct_cards(draws: DataFrame) -> DataFrame:
+    """Each dealt card once, with its counting ``weight``."""
+    flags = expressions("holder = 'player' AS is_player", "cause = 'double' AS is_double")
+    weight = cards.card_weight("card").alias("weight")
+    narrow = draws.select(*HAND_KEYS, "seq", "strategy", "face_up", "card", "left_before", *flags)
+    return narrow.dropDuplicates([*HAND_KEYS, "seq"]).select("*", weight)
+
+
+def score_hands(dealt: DataFrame) -> DataFrame:
+    """One row per hand of distinct cards, with both totals, its reward and what it adds to the count.
+
+    A hand ``is_whole`` if both sides hold two or more cards and none is unread; otherwise its reward is null. Face-down
+    cards are counted when they are turned, which never happens after the player busts.
+    """
+    sides = [
+        aggregate
+        for side, holds in (("player", "is_player"), ("dealer", "NOT is_player"))
+        for aggregate in (
+            f"count_if({holds}) AS {side}_cards",
+            f"coalesce(sum(if({holds}, card, 0)), 0) AS {side}_sum",
+            f"bool_or({holds} AND card <=> 1) AS {side}_ace",
+        )
+    ]
+    hands = dealt.groupBy(*HAND_KEYS).agg(
+        *expressions(
+            *sides,
+            "coalesce(min_by(strategy, seq), 'unknown') AS strategy",
+            "min_by(card, if(is_player, NULL, seq)) AS dealer_card",
+            "bool_and(card IS NOT NULL) AS all_read",
+            "bool_or(is_double) AS doubled",
+            f"min(left_before) < {RESHUFFLE_BELOW} AS fresh_deck",
+            "sum(if(face_up, weight, 0D)) AS face_up_weight",
+            "sum(weight) AS full_weight",
+        )
+    )
+    scores = {
+        "player_total": cards.hand_total("player_sum", "player_ace"),
+        "dealer_total": cards.hand_total("dealer_sum", "dealer_ace"),
+        "usable_ace": cards.usable_ace("player_sum", "player_ace"),
+        "is_bust": F.expr(f"player_sum > {BEST_TOTAL}"),
+        "is_natural": F.expr(f"player_cards = 2 AND player_ace AND player_sum + 10 = {BEST_TOTAL}"),
+        "is_whole": F.expr("all_read AND player_cards >= 2 AND dealer_cards >= 2"),
+    }
+    settled = {
+        "reward": F.when(F.col("is_whole"), cards.hand_reward("player_total", "dealer_total", "is_natural", "doubled")),
+        "counted_weight": F.expr("if(is_bust, face_up_weight, full_weight)"),
+    }
+    return hands.withColumns(scores).withColumns(settled)
+
+
+def running_count(hands: DataFrame, *kept: str) -> DataFrame:
+    """Each hand's ``shoe_no`` and the shoe's card count before and after it, with the ``kept`` columns."""
+    narrow = hands.select(*HAND_KEYS, "counted_weight", "fresh_deck", *kept)
+    return restarting_sum(narrow, ["table_id"], ["hand_no"], "counted_weight", F.col("fresh_deck")).selectExpr(
+        *HAND_KEYS,
+        "segment_no AS shoe_no",
+        "segment_sum - counted_weight AS count_before",
+        "segment_sum AS count_after",
+        *kept,
+    )
+
+
+def strategy_values(hands: DataFrame) -> DataFrame:
+    """Per strategy the outcomes and mean reward of its whole hands."""
+    whole = hands.where("is_whole")
+    return whole.groupBy("strategy").agg(
+        *expressions(
+            "count(*) AS n_hands",
+            "count_if(reward > 0) AS wins",
+            "count_if(reward = 0) AS draws",
+            "count_if(reward < 0) AS losses",
+            "avg(reward) AS mean_reward",
+        )
+    )
+
+
+def count_edge(hands: DataFrame) -> DataFrame:
+    """The mean reward of whole hands per strategy and count at the start of the hand, rounded down."""
+    return (
+        running_count(hands, "strategy", "reward")
+        .where("reward IS NOT NULL")
+        .groupBy("strategy", F.expr("int(floor(count_before)) AS count_level"))
+        .agg(*expressions("count(*) AS n_hands", "avg(reward) AS mean_reward"))
+    )
+
+
+def decisions(dealt: DataFrame) -> DataFrame:
+    """Every decision of the player in whole hands: what was held and counted, the action, and the reward.
+
+    A bust or a double ends the hand without a final stand. The window spans a single hand, dealt from one deck.
+    """
+    outcome = ["reward", "dealer_card", "n_decisions"]
+    hands = score_hands(dealt).withColumn("n_decisions", F.expr("player_cards - if(is_bust OR doubled, 2, 1)"))
+    whole_hands = running_count(hands, *outcome).where("reward IS NOT NULL")
+
+    in_order = "OVER (PARTITION BY table_id, hand_no ORDER BY seq)"
+    held = dealt.where("is_player").selectExpr(
+        *HAND_KEYS,
+        f"row_number() {in_order} - 2 AS decision_no",
+        f"sum(card) {in_order} AS held_sum",
+        f"bool_or(card = 1) {in_order} AS held_ace",
+        f"sum(weight) {in_order} AS held_weight",
+        f"lead(if(is_double, {cards.DOUBLE}, {cards.HIT}), 1, {cards.STAND}) {in_order} AS action_no",
+    )
+    return (
+        held.join(whole_hands, HAND_KEYS)
+        .where("decision_no >= 0 AND decision_no < n_decisions")
+        .withColumn("done", F.expr("decision_no = n_decisions - 1"))
+        .select(
+            *HAND_KEYS,
+            "decision_no",
+            cards.hand_total("held_sum", "held_ace").alias("player_total"),
+            cards.usable_ace("held_sum", "held_ace").alias("usable_ace"),
+            "dealer_card",
+            (F.expr("count_before + held_weight") + cards.card_weight("dealer_card")).alias("card_count"),
+            *expressions("action_no", "if(done, reward, 0D) AS reward", "done"),
+        )
+    )

@@ -1,0 +1,208 @@
+"""Refereeing logged k-in-a-row games and turning them into positions and transitions.
+
+One shuffle brings each game's moves into one row. Everything else is native expressions on that row.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions import boards
+from fitloom.functions.columns import expressions
+from fitloom.operators.frames import evaluate_once
+
+ILLEGAL_REWARD = -10
+BOARD_KEYS = ["n_rows", "n_cols", "n_win"]
+
+_SETTINGS = ["run_id", "strategy", "episode_no", "agent_side", *BOARD_KEYS]
+_PAGE_BITS = 16
+# The sketch is exact up to 2^14 positions and has a standard error under 1% beyond.
+_SKETCH_BITS = 14
+
+# While a game is replayed its board has a '/' after each row, so that no line can wrap around an edge. A line is then
+# one mark repeated at a fixed stride: along a row, down a column, or down either diagonal.
+_EMPTY_BOARD = f"repeat(concat(repeat('{boards.FREE_MARK}', n_cols), '/'), n_rows)"
+_LINE_PATTERN = r"""concat(
+    '([02])(?:\\1{', n_win - 1,
+    '}|(?:.{', n_cols, '}\\1){', n_win - 1,
+    '}|(?:.{', n_cols + 1, '}\\1){', n_win - 1,
+    '}|(?:.{', n_cols - 1, '}\\1){', n_win - 1, '})')"""
+
+
+def _gather(moves: DataFrame, carried: tuple[str, ...]) -> DataFrame:
+    """One row per game: its first move's settings, ``n_logged`` distinct moves, and the first of them in ``moves``.
+
+    A game is over after as many moves as the board has cells, but a faulty log may go on. To bound what is gathered,
+    move numbers beyond the first page of 65,536 are first cut to that many per page. For sound logs the Parquet
+    statistics show that there are none, and this branch reads nothing.
+    """
+    moves = moves.select("game_id", "move_no", *_SETTINGS, "player", "row_i", "col_j", *carried)
+    first_page = f"move_no BETWEEN 0 AND {(1 << _PAGE_BITS) - 1}"
+    page = f"PARTITION BY game_id, shiftright(move_no, {_PAGE_BITS})"
+    other_pages = (
+        moves.where(f"NOT ({first_page})")
+        .dropDuplicates(["game_id", "move_no"])
+        .selectExpr("*", f"row_number() OVER ({page} ORDER BY move_no) AS place", f"count(*) OVER ({page}) AS n")
+        .where("place <= n_rows * n_cols")
+        .selectExpr("* EXCEPT (place, n)", "if(place = 1, greatest(n - n_rows * n_cols, 0), 0) AS n_cut")
+    )
+    move = ", ".join(["move_no", "player", "row_i", "col_j", *carried])
+    return (
+        moves.where(first_page)
+        .selectExpr("*", "0L AS n_cut")
+        .union(other_pages)
+        .groupBy("game_id")
+        .agg(
+            *expressions(
+                *(f"min_by({name}, move_no) AS {name}" for name in _SETTINGS),
+                f"collect_set(struct({move})) AS moves",
+                "sum(n_cut) AS n_cut",
+            )
+        )
+        .selectExpr(
+            "* EXCEPT (moves, n_cut)",
+            "array_size(moves) + n_cut AS n_logged",
+            "slice(sort_array(moves), 1, n_rows * n_cols) AS moves",
+        )
+    )
+
+
+def referee(moves: DataFrame, *carried: str) -> DataFrame:
+    """Replay every game from an empty board. ``carried`` names further columns to keep with each move.
+
+    A move to a null, off-board or taken cell is illegal and ends the game, as do a line of ``n_win`` and a full board.
+    Each game's row has its ``ending`` (win, draw, illegal or unfinished), the ``winner``, the number ``n_played`` of
+    moves that count, and the lists ``moves``, ``cells`` and ``boards``, the last starting with the empty board.
+    """
+    cells = F.transform("moves", lambda move: boards.cell_number(move["row_i"], move["col_j"], "n_rows", "n_cols"))
+    is_illegal = "transform(cells, (cell, i) -> coalesce(array_position(cells, cell) <= i, true))"
+    games = evaluate_once(_gather(moves, carried), cells=cells)
+    games = evaluate_once(
+        games,
+        line=F.expr(_LINE_PATTERN),
+        boards=F.expr(
+            f"""aggregate(
+                slice(moves, 1, int(array_position(concat({is_illegal}, array(true)), true)) - 1),
+                array({_EMPTY_BOARD}),
+                (so_far, move) -> concat(so_far, array(overlay(
+                    element_at(so_far, -1), string(move.player + 1), move.row_i * (n_cols + 1) + move.col_j + 1))))"""
+        ),
+    )
+    # A line never disappears, and it nearly always comes with the last move, so two searches settle most games.
+    won_after = """CASE
+        WHEN regexp_count(element_at(boards, -1), line) = 0 THEN NULL
+        WHEN regexp_count(element_at(boards, -2), line) = 0 THEN array_size(boards) - 1
+        ELSE array_size(filter(boards, board -> regexp_count(board, line) = 0)) END"""
+    ending = """CASE
+        WHEN won_after IS NOT NULL THEN 'win'
+        WHEN array_size(boards) > n_rows * n_cols THEN 'draw'
+        WHEN array_size(boards) <= array_size(moves) THEN 'illegal'
+        ELSE 'unfinished' END"""
+    return evaluate_once(games, won_after=F.expr(won_after)).selectExpr(
+        "* EXCEPT (line, won_after)",
+        f"{ending} AS ending",
+        "moves[won_after - 1].player AS winner",
+        "coalesce(won_after, least(array_size(boards), array_size(moves))) AS n_played",
+        "replace(boards[coalesce(won_after, array_size(boards) - 1)], '/') AS final_key",
+    )
+
+
+def outcomes(games: DataFrame) -> DataFrame:
+    """How and when each game ended, its reward from the side of player 1, and its last board."""
+    return games.selectExpr(
+        "game_id",
+        "ending",
+        "if(ending = 'unfinished', NULL, moves[n_played - 1].move_no) AS end_move",
+        f"CASE ending WHEN 'win' THEN winner WHEN 'draw' THEN 0 WHEN 'illegal' THEN {ILLEGAL_REWARD} END AS reward",
+        "int(n_logged - n_played) AS n_ignored",
+        "final_key",
+    )
+
+
+def played_moves(games: DataFrame) -> DataFrame:
+    """One row per move that counts: the game's columns, its ``turn`` from 0, and ``state_key``, the board before it."""
+    return games.selectExpr("*", "posexplode(slice(moves, 1, n_played)) AS (turn, move)").selectExpr(
+        "*", "move.move_no", "move.player", "replace(boards[turn], '/') AS state_key", "cells[turn] AS action_no"
+    )
+
+
+def positions(games: DataFrame) -> DataFrame:
+    """Each move's position with its free cells, and where among those the move is; null for an illegal move."""
+    return evaluate_once(
+        played_moves(games).select("game_id", "move_no", "state_key", "action_no"),
+        free_cells=boards.free_cells("state_key"),
+    ).selectExpr(
+        "game_id",
+        "move_no",
+        "state_key",
+        "free_cells",
+        "action_no",
+        "int(nullif(array_position(free_cells, action_no), 0)) - 1 AS free_index",
+    )
+
+
+def position_planes(games: DataFrame) -> DataFrame:
+    """Every different position with its number of visits and its three one-hot planes."""
+    marks = {"x_plane": boards.X_MARK, "o_plane": boards.O_MARK, "free_plane": boards.FREE_MARK}
+    visited = played_moves(games).groupBy("n_rows", "n_cols", "state_key").agg(F.expr("count(*) AS n_visits"))
+    return visited.withColumns({name: boards.plane("state_key", mark) for name, mark in marks.items()})
+
+
+def own_transitions(games: DataFrame) -> DataFrame:
+    """Each move with the board at the same player's ``next_move``, or with the final board and that player's reward.
+
+    A last move has a row only if its outcome is known: the game was won or drawn, or the move itself was illegal.
+    """
+    turns_to_next = "int(nullif(array_position(slice(moves.player, turn + 2, n_played - turn - 1), player), 0))"
+    reward = f"""CASE
+        WHEN next_turn IS NOT NULL OR ending = 'draw' THEN 0
+        WHEN ending = 'win' THEN winner * player
+        WHEN ending = 'illegal' AND turn = n_played - 1 THEN {ILLEGAL_REWARD} END"""
+    return (
+        evaluate_once(played_moves(games), next_turn=F.expr(f"turn + {turns_to_next}"))
+        .selectExpr(
+            "*",
+            "coalesce(replace(boards[next_turn], '/'), final_key) AS next_state_key",
+            f"{reward} AS reward",
+            "next_turn IS NULL AS done",
+            "moves[next_turn] AS next_move",
+        )
+        .where("reward IS NOT NULL")
+    )
+
+
+def legal_transitions(games: DataFrame) -> DataFrame:
+    """The own transitions to learn from: none for illegal moves, and no next state once the game is over."""
+    legal = own_transitions(games).where(f"reward != {ILLEGAL_REWARD}")
+    return legal.withColumn("next_state_key", F.expr("if(done, NULL, next_state_key)"))
+
+
+def win_shares(games: DataFrame) -> DataFrame:
+    """Each strategy's share of wins in finished test games, ranked per board and side."""
+    rank = f"rank() OVER (PARTITION BY {', '.join(BOARD_KEYS)}, agent_side ORDER BY wins / n_games DESC) AS rank_no"
+    return (
+        games.where("agent_side != 0 AND ending != 'unfinished'")
+        .groupBy(*BOARD_KEYS, "agent_side", "strategy")
+        .agg(*expressions("count(*) AS n_games", "count_if(winner = agent_side) AS wins"))
+        .selectExpr("*", "wins / n_games AS win_share", rank)
+    )
+
+
+def signed_rates(games: DataFrame) -> DataFrame:
+    """Wins minus losses per won or drawn test game, at each training checkpoint and for both sides."""
+    rates = [
+        aggregate
+        for name, side in (("x", 1), ("o", -1))
+        for aggregate in (
+            f"count_if(agent_side = {side}) AS {name}_games",
+            f"avg(if(agent_side = {side}, coalesce(winner, 0) * agent_side, NULL)) AS {name}_rate",
+        )
+    ]
+    decided = games.where("agent_side != 0 AND ending IN ('win', 'draw')")
+    return decided.groupBy("run_id", "episode_no").agg(*expressions(*rates))
+
+
+def state_coverage(games: DataFrame) -> DataFrame:
+    """Per run its games, its moves and its different positions, the last from a sketch that no row order changes."""
+    positions_met = f"theta_sketch_estimate(theta_sketch_agg(state_key, {_SKETCH_BITS})) AS n_positions"
+    counts = expressions("count_if(turn = 0) AS n_games", "count(*) AS n_moves", positions_met)
+    return played_moves(games).groupBy("run_id").agg(*counts)

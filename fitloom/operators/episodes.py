@@ -1,0 +1,114 @@
+"""Analytics over the steps that learning agents logged. Steps with equal ``step_id`` are copies and count once."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.cards import STAND, state_total, threshold_action
+from fitloom.functions.columns import expressions
+from fitloom.functions.numeric import is_finite
+from fitloom.operators.grids import Grid
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.ordering import number_rows, running_sums
+
+STEP_ORDER = ["acted_at", "step_id"]
+TRANSITION_COLUMNS = ["state_key", "action_no", "reward", "next_state_key"]
+REPLAY_CAPACITY = 10_000
+
+
+def _ends_episode() -> Column:
+    return F.col("done") & is_finite("reward")
+
+
+def episode_rewards(steps: DataFrame, *kept: str) -> DataFrame:
+    """One row per finished episode with a finite reward: its last step. Works on streams too."""
+    return steps.where(_ends_episode()).select("step_id", "agent_id", "phase", "reward", *kept).distinct()
+
+
+def mean_rewards(steps: DataFrame) -> DataFrame:
+    """The number and mean reward of each agent's episodes per phase. Works on streams too."""
+    episodes = episode_rewards(steps).groupBy("agent_id", "phase")
+    return episodes.agg(*expressions("count(*) AS n_episodes", "avg(reward) AS mean_reward"))
+
+
+def reward_curve(steps: DataFrame, every: int) -> DataFrame:
+    """The running mean reward per agent and phase, at every ``every``-th episode and at the last."""
+    sums = running_sums(
+        episode_rewards(steps, "acted_at"), ["agent_id", "phase"], STEP_ORDER, n=F.lit(1), earned=F.col("reward")
+    )
+    points = sums.selectExpr("agent_id", "phase", "n - 1 episode_index", "earned / n mean_reward", "n = n_total is_last")
+    return points.where(f"is_last OR (episode_index > 0 AND episode_index % {every} = 0)")
+
+
+def with_returns(steps: DataFrame, phase: str) -> DataFrame:
+    """The distinct steps of a phase with ``episode_return``, the sum of their whole episode's finite rewards."""
+    episode = ["agent_id", "episode_id"]
+    returns = (
+        steps.where(is_finite("reward") & F.expr("reward != 0"))
+        .select("step_id", *episode, "reward")
+        .distinct()
+        .groupBy(*episode)
+        .agg(F.expr("sum(reward) AS episode_return"))
+    )
+    visits = steps.where(F.col("phase") == phase).select("step_id", *episode, "n_actions", "state_key", "action_no")
+    joined = lookup_join(visits.distinct(), returns, episode, "left")
+    return joined.withColumn("episode_return", F.expr("coalesce(episode_return, 0D)"))
+
+
+def threshold_audit(steps: DataFrame, stand_above: int) -> DataFrame:
+    """Per agent and phase, how often the logged action is that of the rule to stand above a total."""
+    return (
+        steps.select("step_id", "agent_id", "phase", "action_no", state_total("state_key").alias("total"))
+        .where("total IS NOT NULL")
+        .distinct()
+        .withColumn("rule_action", threshold_action("total", stand_above))
+        .groupBy("agent_id", "phase")
+        .agg(
+            *expressions(
+                "count(*) AS n_steps",
+                f"count_if(rule_action = {STAND}) AS rule_stands",
+                "count_if(rule_action = action_no) AS n_agree",
+            )
+        )
+        .withColumn("agree_share", F.expr("n_agree / n_steps"))
+    )
+
+
+def results_on_grid(steps: DataFrame, grid: Grid) -> DataFrame:
+    """The test results of every rule set at every setting of the grid, tried or not, with the best one marked.
+
+    Steps that are no test episode on the grid are blanked rather than dropped. They collapse to one row per rule set
+    before the shuffle, so one scan yields both the results and the list of rule sets.
+    """
+    on_grid = steps.withColumn("config_no", F.when(F.expr("phase = 'test'") & _ends_episode(), grid.config_no()))
+    return (
+        on_grid.selectExpr("rule_set", "config_no", "if(config_no IS NULL, NULL, struct(step_id, reward)) AS episode")
+        .distinct()
+        .groupBy("rule_set", "config_no")
+        .agg(*expressions("count(episode) AS n_episodes", "avg(episode.reward) AS mean_reward"))
+        .groupBy("rule_set")
+        .agg(
+            *expressions(
+                "map_from_entries(collect_list((coalesce(config_no, -1), struct(n_episodes, mean_reward)))) AS results",
+                "min_by(config_no, if(config_no IS NULL, NULL, struct(-mean_reward, config_no))) AS best_config",
+            )
+        )
+        .select("*", F.inline(grid.literal()))
+        .selectExpr(
+            "rule_set",
+            "config_no",
+            *grid.axes,
+            "coalesce(results[config_no].n_episodes, 0) AS n_episodes",
+            "results[config_no].mean_reward AS mean_reward",
+            "config_no <=> best_config AS is_best",
+        )
+    )
+
+
+def replay_buffer(steps: DataFrame, capacity: int = REPLAY_CAPACITY) -> DataFrame:
+    """Each agent's latest training transitions, with their number among all it pushed and their slot in the ring."""
+    pushed = steps.where("phase = 'train'").select("agent_id", *STEP_ORDER, *TRANSITION_COLUMNS).distinct()
+    return (
+        number_rows(pushed, ["agent_id"], STEP_ORDER, "push_no")
+        .where(f"push_no >= push_no_total - {capacity}")
+        .selectExpr("step_id", "agent_id", "push_no", f"int(push_no % {capacity}) AS slot", *TRANSITION_COLUMNS)
+    )

@@ -1,0 +1,36 @@
+"""Grids of parameter settings. A grid is a short literal that rows are expanded over, so no join is needed."""
+
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import constant
+from fitloom.functions.vectors import double_sql
+
+
+class Grid:
+    """Every combination of the values of named parameters, numbered from 0 with the last parameter varying fastest."""
+
+    def __init__(self, **axes: Sequence[float]) -> None:
+        self.axes = axes
+        self.settings = [dict(zip(axes, map(float, values))) for values in product(*axes.values())]
+
+    def values_of(self, name: str) -> list[float]:
+        """One parameter's value in each setting."""
+        return [setting[name] for setting in self.settings]
+
+    def literal(self) -> Column:
+        """The settings as an array of structs: ``config_no``, then a field per parameter."""
+        fields = ", ".join(f"{name}: double" for name in self.axes)
+        numbered = [{"config_no": number, **setting} for number, setting in enumerate(self.settings)]
+        return constant(numbered, f"array<struct<config_no: int, {fields}>>")
+
+    def config_no(self) -> Column:
+        """The number of the setting that the row's like-named columns hold; null off the grid."""
+        number = "0"
+        for name, values in self.axes.items():
+            position = f"nullif(array_position(array({', '.join(map(double_sql, values))}), `{name}`), 0) - 1"
+            number = f"({number}) * {len(values)} + {position}"
+        return F.expr(f"int({number})")

@@ -31,6 +31,7 @@ _MULTIPLIER, _INCREMENT, _MODULUS = 25214903917, 11, 1 << 48
 
 # Around this size, comparing a vector with its bucket costs about as much as shuffling it there.
 TARGET_BUCKET_ROWS = 512
+INDEX_SCHEMA = "id bigint, vector array<double>, codes array<bigint>"
 
 
 def _uniform_doubles(seed: int) -> Iterator[float]:

@@ -1,0 +1,79 @@
+"""Greedy policies from action values, and applying and scoring them on logged steps."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import expressions
+from fitloom.functions.draws import uniform, uniform_index
+from fitloom.operators.grids import Grid
+from fitloom.operators.joins import lookup_join
+
+STATE_KEYS = ["agent_id", "state_key"]
+MAX_ACTIONS = 3
+# Settings whose errors differ by no more than this are tied.
+_TIE_TOLERANCE = 1e-9
+
+
+def greedy_policy(observations: DataFrame, value: str, max_actions: int = MAX_ACTIONS) -> DataFrame:
+    """Per agent and state the action with the highest mean ``value``, the lowest on ties; untried actions count 0.
+
+    The rows may be steps with their returns or the entries of a Q-table. They need ``action_no`` and ``n_actions``.
+    """
+    means = ", ".join(f"coalesce(avg(if(action_no = {action}, {value}, NULL)), 0D)" for action in range(max_actions))
+    return (
+        observations.groupBy(*STATE_KEYS)
+        .agg(*expressions(f"slice(array({means}), 1, max(n_actions)) AS means", "count(*) AS n_visits"))
+        .selectExpr(
+            *STATE_KEYS,
+            "int(array_position(means, array_max(means))) - 1 AS best_action",
+            "array_max(means) AS best_value",
+            "n_visits",
+        )
+    )
+
+
+def _with_best_action(steps: DataFrame, policy: DataFrame) -> DataFrame:
+    return lookup_join(steps, policy.select(*STATE_KEYS, "best_action"), STATE_KEYS, "left")
+
+
+def apply_policy(steps: DataFrame, policy: DataFrame, seed: int) -> DataFrame:
+    """Each step's greedy action, a repeatable random one in an unseen state, and the value of where it led."""
+    next_values = policy.selectExpr("agent_id", "state_key AS next_state_key", "best_value")
+    live = steps.withColumn("next_state_key", F.expr("if(done, NULL, next_state_key)"))
+    return lookup_join(_with_best_action(live, policy), next_values, ["agent_id", "next_state_key"], "left").select(
+        *expressions("step_id", "best_action IS NOT NULL AS seen", "best_action AS greedy_action"),
+        F.coalesce("best_action", uniform_index("n_actions", seed, "action", "step_id")).alias("chosen_action"),
+        F.expr("coalesce(best_value, 0D) AS next_value"),
+    )
+
+
+def epsilon_greedy(steps: DataFrame, policy: DataFrame, epsilon: float, seed: int) -> DataFrame:
+    """Each step explores a uniform action with probability ``epsilon`` and otherwise takes the greedy one."""
+    greedy, explored = F.expr("coalesce(best_action, 0)"), uniform(seed, "explore", "step_id") < epsilon
+    chosen = F.when(explored, uniform_index("n_actions", seed, "action", "step_id")).otherwise(greedy)
+    return _with_best_action(steps, policy).select(
+        "step_id", greedy.alias("greedy_action"), explored.alias("explored"), chosen.alias("chosen_action")
+    )
+
+
+def score_settings(q_tables: DataFrame, test_steps: DataFrame, grid: Grid) -> DataFrame:
+    """Per agent and setting the mean squared gap between Q and the return of its test steps, with the best marked.
+
+    ``q_tables.q`` lists a pair's value under each setting. The steps of a pair are first reduced to their count, mean
+    and variance, so only pairs are expanded over the settings.
+    """
+    pair = [*STATE_KEYS, "action_no"]
+    returns = test_steps.groupBy(*pair).agg(
+        *expressions("count(*) AS n", "avg(episode_return) AS mean", "var_pop(episode_return) AS variance")
+    )
+    squared_gaps = "n * (variance + pow(coalesce(q[config_no], 0D) - mean, 2))"
+    per_agent = "OVER (PARTITION BY agent_id)"
+    best = f"min(if(test_mse <= lowest_mse + {_TIE_TOLERANCE}, config_no, NULL)) {per_agent}"
+    return (
+        lookup_join(returns, q_tables, pair, "left")
+        .select("*", F.inline(grid.literal()))
+        .groupBy("agent_id", "config_no", *grid.axes)
+        .agg(F.expr(f"sum({squared_gaps}) / sum(n) AS test_mse"))
+        .selectExpr("*", f"min(test_mse) {per_agent} AS lowest_mse")
+        .selectExpr("* EXCEPT (lowest_mse)", f"config_no = {best} AS is_best")
+    )

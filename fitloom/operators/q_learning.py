@@ -1,0 +1,206 @@
+"""Tabular Q-learning (Watkins, 1989) replayed exactly, in log order, for many learners at once.
+
+Every update reads the values that the previous ones left, so a history is folded in order inside a task. No task gets
+more than ``slice_rows`` steps, though. A longer history is cut into slices that are folded in parallel, each from a
+guess of the values it opens with, and the guesses are corrected until they agree with what the previous slices close
+with (the parareal scheme of Lions, Maday and Turinici, 2001).
+
+A pair's closing value is linear in its own opening value, so one correction carries along the whole history. What is
+left is the influence of successor states. Play that never returns to a state therefore settles in as many passes as
+an episode has steps, however long the history; and each pass makes one more slice exact, so any log settles.
+
+Besides the learner's keys and the order columns, steps have:
+
+- ``state_key, action_no, reward``
+- ``next_state_key``, null where nothing follows, and ``next_actions``, the number of actions open there
+- ``overwrite``, true where the value is set to its target instead of being moved toward it
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import expressions
+from fitloom.functions.numeric import is_finite
+from fitloom.operators.arrays import to_lists, to_matrix
+from fitloom.operators.joins import split_by_size
+from fitloom.operators.ordering import number_rows
+from fitloom.operators.state_index import StateIndex
+from fitloom.storage import checkpoint
+
+SLICE_ROWS = 2_000_000
+_PAIR = ["state_key", "action_no"]
+_STEP = [*_PAIR, "reward", "next_state_key", "next_actions", "overwrite"]
+# Opening values have settled once no correction exceeds this share of their size, or of 1 for small ones.
+_SETTLED = 1e-14
+
+
+def training_steps(agent_steps: DataFrame, *kept: str) -> DataFrame:
+    """The logged training steps that have a finite reward, in the form that ``QLearning.replay`` takes."""
+    return agent_steps.where(F.expr("phase = 'train'") & is_finite("reward")).selectExpr(
+        "agent_id",
+        "acted_at",
+        "step_id",
+        *_PAIR,
+        "reward",
+        "if(done, NULL, next_state_key) AS next_state_key",
+        "n_actions AS next_actions",
+        "false AS overwrite",
+        *kept,
+    )
+
+
+def single_setting(q_table: DataFrame) -> DataFrame:
+    """A table learned under one setting, with ``q`` as a plain number."""
+    return q_table.withColumn("q", F.expr("q[0]"))
+
+
+@dataclass(frozen=True)
+class QLearning:
+    """One Q-table per value of ``keys``, learned under each pair of step size and discount at the same time.
+
+    Steps are taken by ``order``; those equal in keys and order are copies and count once. Neither may be null.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    alphas: Sequence[float]
+    gammas: Sequence[float]
+    slice_rows: int = SLICE_ROWS
+
+    def replay(self, steps: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The keys and ``state_key, action_no, q, n_updates`` of every pair that ``steps`` update.
+
+        ``q`` has one entry per setting. Learning goes on from ``known``, an earlier result, or else starts at 0.
+        """
+        short, long = split_by_size(steps.select(*self.keys, *self.order, *_STEP), self.keys, self.slice_rows)
+        opening = None if known is None else self._reachable(known, short)
+        learned = self._fold(short, opening, self.keys).where("n_new > 0")
+        if long is not None:
+            in_slices = self._fold_in_slices(long, None if known is None else self._reachable(known, long))
+            learned = learned.select(*in_slices.columns).union(in_slices)
+        return learned.selectExpr(*self.keys, *_PAIR, "q", "n_updates + n_new AS n_updates")
+
+    def _states(self, steps: DataFrame, *within: str) -> DataFrame:
+        states = steps.selectExpr(*self.keys, *within, "explode(array(state_key, next_state_key)) AS state_key")
+        return states.where("state_key IS NOT NULL").distinct()
+
+    def _reachable(self, known: DataFrame, steps: DataFrame) -> DataFrame:
+        """Only the part of a Q-table that the steps read or write travels to their task."""
+        return known.join(self._states(steps), [*self.keys, "state_key"], "left_semi")
+
+    def _fold(self, steps: DataFrame, opening: DataFrame | None, group: Sequence[str], traced: bool = False):
+        """Fold each group's steps. A ``traced`` fold also tells what each pair opened with and how much of it stays."""
+        key_schema = steps.select(*group).schema
+        schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in key_schema)
+        schema += ", state_key string, action_no int, q array<double>, n_updates bigint, n_new bigint"
+        schema += ", opened array<double>, retained array<double>" if traced else ""
+
+        def fold_from_zero(key: tuple, group_steps: pa.Table) -> pa.Table:
+            return fold_from(key, group_steps, None)
+
+        def fold_from(key: tuple, group_steps: pa.Table, values: pa.Table | None) -> pa.Table:
+            pairs = self._fold_group(group_steps, values, traced)
+            return pa.table({name: pa.repeat(value, len(pairs["q"])) for name, value in zip(group, key)} | pairs)
+
+        if opening is None:
+            return steps.groupBy(*group).applyInArrow(fold_from_zero, schema)
+        values = opening.select(*group, *_PAIR, "q", "n_updates")
+        return steps.groupBy(*group).cogroup(values.toDF(*values.columns).groupBy(*group)).applyInArrow(fold_from, schema)
+
+    def _fold_group(self, steps: pa.Table, opening: pa.Table | None, traced: bool) -> dict:
+        steps = _in_order_without_copies(steps, self.order)
+        index = StateIndex(steps, opening)
+        alphas, gammas = np.array(self.alphas, dtype=float), np.array(self.gammas, dtype=float)
+
+        opened, n_before = np.zeros((index.n_pairs, len(alphas))), np.zeros(index.n_pairs, np.int64)
+        if opening:
+            opened[index.extra_pairs] = to_matrix(opening["q"], len(alphas))
+            n_before[index.extra_pairs] = opening["n_updates"].to_numpy()
+
+        overwrites = steps["overwrite"].to_numpy()
+        columns = (index.pairs, steps["reward"].to_numpy(), index.next_starts, index.next_stops, index.floors, overwrites)
+        updates = zip(*(column.tolist() for column in columns))
+        if len(alphas) == 1:
+            values = np.array(_apply_scalar(opened[:, 0].tolist(), updates, alphas.item(), gammas.item()))[:, None]
+        else:
+            values = _apply_vector(opened.copy(), updates, alphas, gammas)
+
+        n_new = np.bincount(index.pairs, minlength=index.n_pairs)
+        pairs = {**index.pair_columns(), "q": to_lists(values), "n_updates": n_before, "n_new": n_new}
+        if traced:
+            retained = (1 - alphas) ** n_new[:, None]
+            retained[index.pairs[overwrites]] = 0
+            pairs |= {"opened": to_lists(opened), "retained": to_lists(retained)}
+        return pairs
+
+    def _fold_in_slices(self, steps: DataFrame, known: DataFrame | None) -> DataFrame:
+        numbered = number_rows(steps.dropDuplicates([*self.keys, *self.order]), self.keys, self.order)
+        sliced = numbered.selectExpr(*steps.columns, f"position div {self.slice_rows} AS slice_no")
+
+        pair = [*self.keys, *_PAIR]
+        pairs = sliced.selectExpr(*pair, f"array_repeat(0D, {len(self.alphas)}) AS q", "0L AS n_updates").distinct()
+        if known is not None:
+            pairs = pairs.join(known, pair, "left_anti").unionByName(known.select(*pairs.columns))
+        guesses = self._states(sliced, "slice_no").join(pairs, [*self.keys, "state_key"])
+
+        for _ in range(sliced.agg(F.max("slice_no")).first()[0] + 1):
+            guesses = checkpoint(self._corrected(self._fold(sliced, guesses, [*self.keys, "slice_no"], traced=True)))
+            if guesses.where("NOT settled").isEmpty():
+                break
+        totals = ["max_by(closed, slice_no) AS q", "max(n_updates) AS n_updates", "sum(n_new) AS n_new"]
+        return guesses.groupBy(*pair).agg(*expressions(*totals)).where("n_new > 0")
+
+    def _corrected(self, folded: DataFrame) -> DataFrame:
+        """Better opening values ``q`` for every slice and pair, and whether the last ones had ``settled``."""
+        pair, n_settings = [*self.keys, *_PAIR], len(self.alphas)
+
+        def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            handed_on = None
+            for batch in batches:
+                opened, closed, retained = (to_matrix(batch[name], n_settings) for name in ("q", "closed", "retained"))
+                better = opened.copy()
+                for row, continues in enumerate(batch["continues"].to_pylist()):
+                    if continues:
+                        better[row] = handed_on
+                    handed_on = closed[row] + retained[row] * (better[row] - opened[row]) if continues else closed[row]
+                settled = np.isclose(better, opened, rtol=_SETTLED, atol=_SETTLED, equal_nan=True).all(axis=1)
+                unchanged = batch.drop_columns(["retained", "q", "continues"])
+                yield unchanged.append_column("q", to_lists(better)).append_column("settled", pa.array(settled))
+
+        continues = f"row_number() OVER (PARTITION BY {', '.join(pair)} ORDER BY slice_no) > 1 AS continues"
+        chains = folded.selectExpr(
+            *pair, "slice_no", "n_updates", "n_new", "q AS closed", "retained", "opened AS q", continues
+        ).sortWithinPartitions(*pair, "slice_no")
+        return chains.mapInArrow(correct, chains.drop("retained").withColumnRenamed("continues", "settled").schema)
+
+
+def _in_order_without_copies(steps: pa.Table, order: Sequence[str]) -> pa.Table:
+    steps = steps.sort_by([(name, "ascending") for name in order])
+    differs = [pc.not_equal(steps[name][1:], steps[name][:-1]).to_numpy() for name in order]
+    return steps.filter(np.r_[True, np.logical_or.reduce(differs)])
+
+
+def _apply_scalar(q: list[float], updates: Iterator[tuple], alpha: float, gamma: float) -> list[float]:
+    """The update rule on plain floats, which for one setting is ten times faster than on arrays."""
+    for pair, reward, start, stop, floor, overwrite in updates:
+        target = reward + gamma * max(floor, *q[start:stop]) if start < stop else reward
+        q[pair] = target if overwrite else q[pair] + alpha * (target - q[pair])
+    return q
+
+
+def _apply_vector(q: np.ndarray, updates: Iterator[tuple], alphas: np.ndarray, gammas: np.ndarray) -> np.ndarray:
+    """The same rule with a column of ``q`` per setting."""
+    for pair, reward, start, stop, floor, overwrite in updates:
+        target = reward + gammas * np.maximum.reduce(q[start:stop], initial=floor) if start < stop else reward
+        values = q[pair]
+        if overwrite:
+            values[:] = target
+        else:
+            values += alphas * (target - values)
+    return q

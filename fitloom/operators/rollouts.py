@@ -1,0 +1,70 @@
+"""Statistics of Monte Carlo tree searches from their logged rollouts.
+
+A rollout visits every prefix of its ``cells``. A node's ``q`` sums outcomes from the side of the player to move there,
+so the sign flips at every level, and a parent prefers the child with the lowest mean.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import expressions
+from fitloom.functions.numeric import has_null_entry
+
+_PATH = "array_join(slice(names, 1, depth), '/')"
+_OUTCOME_AT_DEPTH = "if((array_size(cells) - depth) % 2 = 0, 1L, -1L) * outcome"
+
+
+def _visits(rollouts: DataFrame) -> DataFrame:
+    """One row per distinct complete rollout and ``depth`` that it passes, from the root at 0."""
+    return (
+        rollouts.where(F.isnotnull("outcome") & ~has_null_entry("cells"))
+        .select("rollout_id", "search_id", "cells", "outcome")
+        .distinct()
+        .selectExpr("*", "CAST(cells AS array<string>) AS names")
+        .selectExpr("*", "explode(sequence(0, array_size(cells))) AS depth")
+    )
+
+
+def node_statistics(rollouts: DataFrame) -> DataFrame:
+    """``search_id, node_path, depth, visits, q`` of every visited node. Works on streams too."""
+    nodes = _visits(rollouts).groupBy("search_id", F.expr(f"{_PATH} AS node_path"), "depth")
+    return nodes.agg(*expressions("count(*) AS visits", f"sum({_OUTCOME_AT_DEPTH}) AS q"))
+
+
+def rank_children(rollouts: DataFrame, exploration: float = 1.0) -> DataFrame:
+    """Rank each node's children by their UCB1 bound (Auer, Cesa-Bianchi and Fischer, 2002), lower cell on ties.
+
+    A rollout that stops at a node counts as a visit to a null child. A parent's visits are then the sum over its
+    children, of which it has at most one per cell, and no join with the parents is needed.
+    """
+    siblings = "PARTITION BY search_id, parent_path"
+    bonus = f"{float(exploration)}D * sqrt(2 * ln(sum(visits) OVER ({siblings})) / visits)"
+    return (
+        _visits(rollouts)
+        .groupBy("search_id", *expressions(f"{_PATH} AS parent_path", "get(cells, depth) AS cell"))
+        .agg(*expressions("count(*) AS visits", f"sum({_OUTCOME_AT_DEPTH}) AS gain"))
+        .selectExpr("search_id", "parent_path", "cell", "visits", f"gain / visits + {bonus} AS ucb")
+        .where("cell IS NOT NULL")
+        .selectExpr("*", f"row_number() OVER ({siblings} ORDER BY ucb DESC, cell) AS rank_no")
+    )
+
+
+def choose_moves(rollouts: DataFrame) -> DataFrame:
+    """Per search the first move with the best mean outcome, the lowest cell on ties; null if none was tried."""
+    gain = F.when(~has_null_entry("cells"), F.expr(_OUTCOME_AT_DEPTH))
+    return (
+        rollouts.withColumn("depth", F.lit(0))
+        .select("rollout_id", "search_id", F.expr("get(cells, 0) AS cell"), gain.alias("gain"))
+        .distinct()
+        .groupBy("search_id", F.expr("if(gain IS NULL, NULL, cell) AS cell"))
+        .agg(*expressions("count(gain) AS visits", "avg(gain) AS mean"))
+        .groupBy("search_id")
+        .agg(
+            *expressions(
+                "sum(visits) AS n_rollouts",
+                "int(count(cell)) AS n_children",
+                "min(if(cell IS NULL, NULL, struct(-mean, cell, mean))) AS best",
+            )
+        )
+        .selectExpr("search_id", "n_rollouts", "n_children", "best.cell AS best_cell", "best.mean AS best_mean")
+    )

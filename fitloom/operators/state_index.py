@@ -1,0 +1,33 @@
+"""Numbering one learner's states and actions inside a task, so that its action values fit one array."""
+
+import numpy as np
+import pyarrow as pa
+
+
+class StateIndex:
+    """Numbers the distinct pairs of ``state_key`` and ``action_no`` so that each state's pairs are adjacent.
+
+    For row i of ``transitions``, ``pairs[i]`` is its own pair and the pairs of its next state run from
+    ``next_starts[i]`` up to ``next_stops[i]``. ``floors[i]`` is 0 if some of the ``next_actions`` there have no pair,
+    and so keep their initial value, and otherwise minus infinity. ``extra_pairs`` numbers the rows of ``extra``.
+    """
+
+    def __init__(self, transitions: pa.Table, extra: pa.Table | None = None) -> None:
+        tables = [transitions, extra] if extra else [transitions]
+        keys = [table["state_key"] for table in tables] + [transitions["next_state_key"]]
+        encoded = pa.concat_arrays([column.combine_chunks() for column in keys]).dictionary_encode()
+        states, next_states = np.split(encoded.indices.fill_null(-1).to_numpy().astype(np.int64), [-len(transitions)])
+        actions = np.concatenate([table["action_no"].to_numpy() for table in tables])
+
+        _, first_rows, numbers = np.unique((states << 32) + actions, return_index=True, return_inverse=True)
+        self._state_keys, self._actions = encoded.dictionary, actions[first_rows]
+        self.pair_states, self.n_pairs = states[first_rows], len(first_rows)
+        self.pairs, self.extra_pairs = np.split(numbers, [len(transitions)])
+        self.next_starts = np.searchsorted(self.pair_states, next_states, side="left")
+        self.next_stops = np.searchsorted(self.pair_states, next_states, side="right")
+        has_untried = self.next_stops - self.next_starts < transitions["next_actions"].fill_null(0).to_numpy()
+        self.floors = np.where(has_untried, 0.0, -np.inf)
+
+    def pair_columns(self) -> dict[str, pa.Array]:
+        """``state_key`` and ``action_no`` of the pairs, by number."""
+        return {"state_key": self._state_keys.take(self.pair_states), "action_no": pa.array(self._actions, pa.int32())}

@@ -1,0 +1,75 @@
+"""Action values that networks logged with their moves, and the temporal-difference errors between those moves."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.boards import cell_number, dueling_offset
+from fitloom.functions.columns import expressions
+from fitloom.functions.draws import shuffle_key
+from fitloom.functions.numeric import all_finite, is_finite
+from fitloom.operators import board_games
+from fitloom.operators.frames import evaluate_once
+from fitloom.operators.sampling import tail_per_key
+
+# Rewards run from -10 to 1; dividing by their span keeps the targets near the networks' output range.
+REWARD_SCALE = 11
+MEMORY_KEYS = ["run_id", "player"]
+
+
+def _has_scores() -> Column:
+    return all_finite("net_scores", F.expr("n_rows * n_cols"))
+
+
+def dueling_values(moves: DataFrame) -> DataFrame:
+    """``game_id, move_no, cell, q, is_best`` for every move that has a state value and all its advantages."""
+    scored = moves.where(F.isnotnull("net_value") & is_finite("net_value") & _has_scores())
+    distinct = scored.select("game_id", "move_no", "net_value", "net_scores").dropDuplicates(["game_id", "move_no"])
+    return (
+        evaluate_once(
+            distinct,
+            offset=dueling_offset("net_value", "net_scores"),
+            best_cell=F.expr("array_position(net_scores, array_max(net_scores)) - 1"),
+        )
+        .selectExpr("*", "posexplode_outer(net_scores) AS (cell, advantage)")
+        .selectExpr("game_id", "move_no", "cell", "advantage + offset AS q", "cell = best_cell AS is_best")
+    )
+
+
+def td_errors(moves: DataFrame, gamma: float = 1.0, reward_scale: float = REWARD_SCALE) -> DataFrame:
+    """The own transitions that a network played, with the move's value ``q``, its ``td_target`` and ``abs_error``.
+
+    Each move's scores are reduced to two numbers, its own value and the best one, before the games are gathered.
+    """
+    offset = F.when(is_finite("net_value"), dueling_offset("net_value", "net_scores")).otherwise(0.0)
+    valued = evaluate_once(
+        moves, offset=F.when(_has_scores(), offset), cell=cell_number("row_i", "col_j", "n_rows", "n_cols")
+    ).selectExpr("*", "get(net_scores, cell) + offset AS own_value", "array_max(net_scores) + offset AS best_value")
+    target = f"reward / {float(reward_scale)}D + if(done, 0D, {float(gamma)}D * next_move.best_value)"
+    return (
+        board_games.own_transitions(board_games.referee(valued, "own_value", "best_value"))
+        .selectExpr(*MEMORY_KEYS, "game_id", "move_no", "move.own_value AS q", f"{target} AS td_target")
+        .selectExpr("*", "abs(q - td_target) AS abs_error")
+        .where("abs_error IS NOT NULL")
+    )
+
+
+def minibatch_loss(errors: DataFrame, capacity: int, batch_size: int, seed: int) -> DataFrame:
+    """Per run and player the mean error of its replay memory, and of one batch drawn from it once it holds enough."""
+    memory = tail_per_key(errors, MEMORY_KEYS, ["game_id", "move_no"], capacity, "recency")
+    drawn = f"slice(sort_array(collect_list(struct(draw, game_id, move_no, abs_error))), 1, {batch_size})"
+    return (
+        memory.withColumn("draw", shuffle_key(seed, "minibatch", "game_id", "move_no"))
+        .groupBy(*MEMORY_KEYS)
+        .agg(
+            *expressions(
+                "int(count(*)) AS memory_size",
+                "avg(abs_error) AS memory_mae",
+                f"if(count(*) >= {batch_size}, {drawn}, NULL) AS drawn",
+            )
+        )
+        .selectExpr(
+            "* EXCEPT (drawn)",
+            "sort_array(transform(drawn, t -> named_struct('game_id', t.game_id, 'move_no', t.move_no))) AS batch",
+            f"aggregate(drawn.abs_error, 0D, (total, error) -> total + error) / {batch_size} AS batch_mae",
+        )
+    )

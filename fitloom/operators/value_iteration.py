@@ -1,0 +1,103 @@
+"""Action values from all logged transitions at once, whatever their order.
+
+Steps are first reduced to edges, one per distinct transition, so the work follows the size of the state graph and not
+the length of the log. A learner whose graph has at most ``max_task_edges`` edges is then solved in one task, for one
+shuffle in all. Larger graphs stay distributed and are solved by joins.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import expressions
+from fitloom.operators.arrays import run_starts
+from fitloom.operators.joins import lookup_join, split_by_size
+from fitloom.operators.state_index import StateIndex
+from fitloom.storage import checkpoint, run_folder, save_table
+
+MAX_TASK_EDGES = 1_000_000
+_SWEEPS_PER_CHECKPOINT = 4
+
+
+def transition_edges(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce distinct steps to edges, with their number ``n_steps`` and ``reward_sum``.
+
+    ``next_state_key`` is null where nothing follows. If fewer than ``next_actions`` actions were logged in the next
+    state, the others count as 0; pass 0 to consider logged actions only.
+    """
+    edge = [*keys, "state_key", "action_no", "next_state_key", "next_actions"]
+    return checkpoint(steps.groupBy(*edge).agg(*expressions("count(*) n_steps", "double(sum(reward)) reward_sum")))
+
+
+def sweep_values(
+    edges: DataFrame, keys: Sequence[str], gamma: float, n_sweeps: int, max_task_edges: int = MAX_TASK_EDGES
+) -> DataFrame:
+    """``q`` and ``n_steps`` of every logged pair after ``n_sweeps`` simultaneous Bellman updates from 0."""
+    if n_sweeps < 1:
+        raise ValueError("at least one sweep is needed")
+    small, large = split_by_size(edges, keys, max_task_edges)
+    solved = _solve_in_tasks(small, keys, gamma, n_sweeps)
+    if large is None:
+        return solved
+    values = _backed_up(large, None, keys, gamma)
+    for sweep in range(1, n_sweeps):
+        values = _backed_up(large, values if sweep % _SWEEPS_PER_CHECKPOINT else checkpoint(values), keys, gamma)
+    return solved.unionByName(values)
+
+
+def settle_values(
+    edges: DataFrame, keys: Sequence[str], gamma: float, depth: Column, max_task_edges: int = MAX_TASK_EDGES
+) -> DataFrame:
+    """The fixed point of the Bellman update, for graphs in which every step leads to a state one ``depth`` deeper.
+
+    Large graphs are stored by depth and solved from the deepest layer up, so each edge is read and joined once.
+    """
+    small, large = split_by_size(edges, keys, max_task_edges)
+    solved = [_solve_in_tasks(small, keys, gamma, n_sweeps=None)]
+    if large is not None:
+        layers = save_table(large.withColumn("depth", depth), run_folder(edges.sparkSession, "layers"), ["depth"])
+        deeper = None
+        for (level,) in sorted(layers.select("depth").distinct().collect(), reverse=True):
+            deeper = checkpoint(_backed_up(layers.where(f"depth = {level}"), deeper, keys, gamma))
+            solved.append(deeper)
+    return reduce(DataFrame.unionByName, solved)
+
+
+def _backed_up(edges: DataFrame, values: DataFrame | None, keys: Sequence[str], gamma: float) -> DataFrame:
+    """One Bellman update of the pairs in ``edges`` from ``values``, by a join."""
+    future = "0D"
+    if values is not None:
+        states = values.groupBy(*keys, F.expr("state_key AS next_state_key"))
+        best = states.agg(*expressions("max(q) AS best", "count(*) AS n_logged"))
+        edges = lookup_join(edges, best, [*keys, "next_state_key"], "left")
+        future = "if(n_logged >= next_actions, best, greatest(best, 0D))"
+    q = f"sum(reward_sum + {float(gamma)}D * n_steps * {future}) / sum(n_steps) AS q"
+    return edges.groupBy(*keys, "state_key", "action_no").agg(*expressions(q, "sum(n_steps) AS n_steps"))
+
+
+def _solve_in_tasks(edges: DataFrame, keys: Sequence[str], gamma: float, n_sweeps: int | None) -> DataFrame:
+    """Sweep each learner's graph as arrays; without ``n_sweeps``, until nothing changes."""
+
+    def solve(key: tuple, graph: pa.Table) -> pa.Table:
+        index, weights = StateIndex(graph), graph["n_steps"].to_numpy()
+        n_steps, rewards = np.bincount(index.pairs, weights), np.bincount(index.pairs, graph["reward_sum"].to_numpy())
+        live = index.next_starts < index.next_stops
+        state_starts = run_starts(index.pair_states)
+        pairs, successors = index.pairs[live], np.searchsorted(state_starts, index.next_starts[live])
+        weights, floors = weights[live], index.floors[live]
+
+        q = np.zeros(index.n_pairs)
+        for _ in range(n_sweeps or index.n_pairs):
+            best = np.maximum(np.maximum.reduceat(q, state_starts)[successors], floors)
+            previous, q = q, (rewards + gamma * np.bincount(pairs, weights * best, index.n_pairs)) / n_steps
+            if np.array_equal(previous, q):
+                break
+        learner = {name: pa.repeat(value, index.n_pairs) for name, value in zip(keys, key)}
+        return pa.table({**learner, **index.pair_columns(), "q": q, "n_steps": n_steps.astype(np.int64)})
+
+    schema = edges.selectExpr(*keys, "state_key", "action_no", "reward_sum AS q", "n_steps").schema
+    return edges.groupBy(*keys).applyInArrow(solve, schema)

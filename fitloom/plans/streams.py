@@ -1,0 +1,73 @@
+"""The streaming jobs run over a whole stored table, as for a backfill. Each returns its final result."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fitloom.plans.agents import ALPHA, GAMMA
+from fitloom.plans.hashing import MATCH_DISTANCE, tuned_model
+from fitloom.plans.regression import response_regression
+from fitloom.sources.plate_marks import read_alphabet
+from fitloom.sources.tables import read_table
+from fitloom.storage import run_folder, save_table
+from fitloom.streaming.aggregates import MeanRewardStream, PlateReadingStream, RolloutStatsStream
+from fitloom.streaming.learning import BestEpochStream, QLearningStream
+from fitloom.streaming.recent import CardCountStream, ReplayBufferStream
+from fitloom.streaming.vectors import MatchingStream, ScoringStream
+
+
+def stream_mean_reward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep every agent's mean episode reward up to date as its steps arrive."""
+    return MeanRewardStream(spark, run_folder(spark, "mean-reward", out_dir)).replay(data_dir)
+
+
+def stream_replay_buffer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep each agent's latest 10,000 training transitions as steps arrive."""
+    return ReplayBufferStream(spark, run_folder(spark, "replay-buffer", out_dir)).replay(data_dir)
+
+
+def stream_q_learning(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, alpha: float = ALPHA, gamma: float = GAMMA
+) -> DataFrame:
+    """Update each agent's Q-table as transitions arrive, in the order they happened, up to an hour late."""
+    return QLearningStream(spark, run_folder(spark, "q-stream", out_dir), alpha, gamma).replay(data_dir)
+
+
+def stream_card_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the live card count of every table as cards arrive, starting again with each new shoe."""
+    return CardCountStream(spark, run_folder(spark, "card-count", out_dir)).replay(data_dir)
+
+
+def stream_rollout_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge arriving rollouts into a stored table of search node statistics."""
+    return RolloutStatsStream(spark, run_folder(spark, "rollout-stats", out_dir)).replay(data_dir)
+
+
+def stream_best_epoch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Track each training's best checkpoint as its batch losses arrive, through restarts that log epochs again."""
+    return BestEpochStream(spark, run_folder(spark, "best-epoch", out_dir)).replay(data_dir)
+
+
+def stream_plate_reading(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, alphabet_file: str | None = None
+) -> DataFrame:
+    """Keep every photo's plate string current as its detections arrive."""
+    folder = run_folder(spark, "plate-stream", out_dir)
+    return PlateReadingStream(spark, folder, read_alphabet(spark, alphabet_file)).replay(data_dir)
+
+
+def stream_linreg_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and save the regression, then score the unlabelled vectors as they arrive."""
+    folder = run_folder(spark, "scoring", out_dir)
+    response_regression().fit(read_table(spark, data_dir, "feature_vectors")).saveLatest(f"{folder}/model")
+    return ScoringStream(spark, folder, f"{folder}/model").replay(data_dir)
+
+
+def stream_lsh_matches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = MATCH_DISTANCE
+) -> DataFrame:
+    """Hash and store the labelled vectors, then match the unlabelled ones against them as they arrive."""
+    folder = run_folder(spark, "matching", out_dir)
+    labelled = read_table(spark, data_dir, "feature_vectors").where("response IS NOT NULL")
+    model = tuned_model(labelled, threshold)
+    model.saveLatest(f"{folder}/model")
+    save_table(model.index(labelled, "vec_id"), f"{folder}/index")
+    return MatchingStream(spark, folder, f"{folder}/model", f"{folder}/index", threshold).replay(data_dir)

@@ -1,0 +1,74 @@
+"""Streaming jobs that are batch operators run in update mode: Spark keeps the state, and changed rows are upserted.
+
+They set no watermark, because a row counts however late it comes and a copy must be recognised however long after its
+original. Their state therefore grows with the distinct input, spread over all partitions by row id; on a cluster use
+the RocksDB state store.
+"""
+
+from abc import abstractmethod
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from fitloom.operators import detections, episodes, rollouts
+from fitloom.streaming.runner import StreamJob
+from fitloom.streaming.sinks import BatchTable
+
+
+class UpsertJob(StreamJob):
+    """Keeps a table with one row per value of ``keys`` current."""
+
+    keys: tuple[str, ...]
+    columns: str
+
+    @abstractmethod
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        """The stream of new and changed rows."""
+
+    @cached_property
+    def table(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/table", self.columns, self.keys)
+
+    def _sink(self, stream: DataFrame) -> DataStreamWriter:
+        return self._updates(stream).writeStream.outputMode("update").foreachBatch(self.table.commit)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class MeanRewardStream(UpsertJob):
+    """Every agent's mean episode reward per phase."""
+
+    source_table, arrival_column = "agent_steps", "received_at"
+    keys = ("agent_id", "phase")
+    columns = "agent_id bigint, phase string, n_episodes bigint, mean_reward double"
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return episodes.mean_rewards(stream)
+
+
+class RolloutStatsStream(UpsertJob):
+    """The visits and summed outcomes of every search node."""
+
+    source_table, arrival_column = "search_rollouts", "finished_at"
+    keys = ("search_id", "node_path")
+    columns = "search_id bigint, node_path string, visits bigint, q bigint"
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return rollouts.node_statistics(stream).drop("depth")
+
+
+class PlateReadingStream(UpsertJob):
+    """Every photo's plates from left to right. Only decoded texts enter the state, never logits."""
+
+    source_table, arrival_column = "plate_detections", "detected_at"
+    keys = ("file_path",)
+    columns = "file_path string, plates string, n_plates int"
+
+    def __init__(self, spark: SparkSession, folder: str, alphabet: str) -> None:
+        super().__init__(spark, folder)
+        self.alphabet = alphabet
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return detections.photo_readings(detections.placed_texts(stream, self.alphabet))

@@ -1,0 +1,96 @@
+"""Streaming jobs that follow learners. Each micro-batch runs the batch operators against stored tables."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from fitloom.operators import metrics
+from fitloom.operators.episodes import STEP_ORDER
+from fitloom.operators.q_learning import QLearning, single_setting, training_steps
+from fitloom.streaming.runner import StreamJob
+from fitloom.streaming.sinks import BatchTable
+
+MAX_DELAY = timedelta(hours=1)
+
+
+class QLearningStream(StreamJob):
+    """Each agent's Q-table, updated in the order in which its steps happened.
+
+    Rows must arrive in the order of ``received_at``, and those received more than ``max_delay`` after they were acted
+    are left out. So once a row received at time t is in, no step acted before t - max_delay can still come, and those
+    steps are applied. The others wait. A copy is received when its original is, so it finds that one still waiting.
+    """
+
+    source_table, arrival_column = "agent_steps", "received_at"
+    needs_arrival_order = True
+
+    def __init__(
+        self, spark: SparkSession, folder: str, alpha: float, gamma: float, max_delay: timedelta = MAX_DELAY
+    ) -> None:
+        super().__init__(spark, folder)
+        self.delay_micros = max_delay // timedelta(microseconds=1)
+        self.learning = QLearning(["agent_id"], STEP_ORDER, [alpha], [gamma])
+        self.waiting = BatchTable(spark, f"{folder}/waiting", self._timely_steps(self._no_rows()).schema.toDDL())
+        self.q_table = BatchTable(
+            spark,
+            f"{folder}/q_table",
+            "agent_id bigint, state_key string, action_no int, q double, n_updates bigint",
+            ("agent_id", "state_key", "action_no"),
+        )
+
+    def _timely_steps(self, steps: DataFrame) -> DataFrame:
+        timely = steps.where(f"unix_micros(received_at) - unix_micros(acted_at) <= {self.delay_micros}L")
+        return training_steps(timely, "received_at")
+
+    def _sink(self, stream: DataFrame) -> DataStreamWriter:
+        return self._timely_steps(stream).writeStream.foreachBatch(self._consume)
+
+    def _consume(self, arrived: DataFrame, batch_id: int) -> None:
+        steps = self.waiting.read(before=batch_id).unionByName(arrived)
+        last_received = steps.agg(F.expr("max(unix_micros(received_at))")).first()[0] or 0
+        is_due = F.expr(f"unix_micros(acted_at) < {last_received - self.delay_micros}L")
+        self._apply(steps.where(is_due), batch_id)
+        self.waiting.replace(steps.where(~is_due).distinct(), batch_id)
+
+    def _apply(self, steps: DataFrame, batch_id: int) -> None:
+        known = self.q_table.read(before=batch_id).withColumn("q", F.array("q")) if batch_id else None
+        self.q_table.commit(single_setting(self.learning.replay(steps, known)), batch_id)
+
+    def finish(self) -> None:
+        """Apply the waiting steps in place of the next batch, which supersedes this if the stream does go on."""
+        self._apply(self.waiting.read(), self.waiting.next_batch())
+
+    def result(self) -> DataFrame:
+        return self.q_table.read()
+
+
+class BestEpochStream(StreamJob):
+    """Each training's best checkpoint.
+
+    A restarted training can worsen the epoch that led, so a running minimum is not enough. The validation losses are
+    kept, and the trainings that a batch touches are judged again.
+    """
+
+    source_table, arrival_column = "loss_log", "logged_at"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.losses = BatchTable(spark, f"{folder}/losses", self._no_rows().drop("logged_at").schema.toDDL())
+        self.best = BatchTable(
+            spark, f"{folder}/best", "training_id bigint, best_epoch int, best_loss double", ("training_id",)
+        )
+
+    def _sink(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.where("phase = 'val'").drop("logged_at").writeStream.foreachBatch(self._consume)
+
+    def _consume(self, arrived: DataFrame, batch_id: int) -> None:
+        self.losses.commit(arrived, batch_id)
+        touched = self.losses.read(before=batch_id + 1).join(
+            arrived.select("training_id").distinct(), "training_id", "left_semi"
+        )
+        self.best.commit(metrics.best_epochs(metrics.epoch_metrics(metrics.latest_batch_losses(touched))), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.best.read().where("best_epoch IS NOT NULL")

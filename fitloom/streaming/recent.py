@@ -1,0 +1,131 @@
+"""Streaming jobs whose state is the recent rows of each key, everything older being forgotten for good."""
+
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from fitloom.functions.cards import BEST_TOTAL, RESHUFFLE_BELOW, card_weight
+from fitloom.functions.columns import expressions
+from fitloom.operators.episodes import REPLAY_CAPACITY, TRANSITION_COLUMNS
+from fitloom.streaming.aggregates import UpsertJob
+
+Retain = Callable[[pd.DataFrame], pd.DataFrame]
+
+_ROWS_BETWEEN_TRIMS = 250_000
+
+
+def _trimmed(frames: Iterable[pd.DataFrame], retain: Retain) -> Iterator[pd.DataFrame]:
+    """What ``retain`` keeps of all frames together, trimming along the way; nothing if there are no frames."""
+    held, n_untrimmed = [], 0
+    for frame in frames:
+        held.append(frame)
+        n_untrimmed += len(frame)
+        if n_untrimmed > _ROWS_BETWEEN_TRIMS:
+            held, n_untrimmed = [retain(pd.concat(held, ignore_index=True))], 0
+    if held:
+        yield retain(pd.concat(held, ignore_index=True))
+
+
+def retain_per_key(
+    stream: DataFrame, key: str, retain: Retain, summarize: Callable[[pd.DataFrame], dict], schema: str
+) -> DataFrame:
+    """Keep in each key's state the rows that ``retain`` selects, and emit their summary whenever the key gets rows.
+
+    ``retain`` takes the rows of any number of keys and must never want back a row that it dropped. That lets it run
+    in every input partition before the shuffle too, so a hot key sends only what could survive.
+    """
+
+    def trim(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _trimmed(frames, retain)
+
+    def update(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored = [pa.ipc.deserialize_pandas(state.get[0], use_threads=False)] if state.exists else []
+        for rows in _trimmed(chain(stored, frames), retain):
+            state.update((pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes(),))
+            yield pd.DataFrame([{key: group[0], **summarize(rows)}])
+
+    return (
+        stream.mapInPandas(trim, stream.schema)
+        .groupBy(key)
+        .applyInPandasWithState(update, schema, "rows binary", "update", GroupStateTimeout.NoTimeout)
+    )
+
+
+def _newest_steps(steps: pd.DataFrame, capacity: int) -> pd.DataFrame:
+    newest_first = steps.drop_duplicates("step_id").sort_values(["acted_at", "step_id"], ascending=False)
+    return newest_first.groupby("agent_id", sort=False).head(capacity)
+
+
+def _as_lists(steps: pd.DataFrame) -> dict:
+    return {"step_ids": steps["step_id"].to_numpy(), "transitions": steps["transition"].to_numpy()}
+
+
+class ReplayBufferStream(UpsertJob):
+    """Each agent's latest training transitions. A late step takes its place by the time it was acted."""
+
+    source_table, arrival_column = "agent_steps", "received_at"
+    keys = ("agent_id",)
+    columns = "agent_id bigint, step_ids array<bigint>, transitions array<string>"
+
+    def __init__(self, spark: SparkSession, folder: str, capacity: int = REPLAY_CAPACITY) -> None:
+        super().__init__(spark, folder)
+        self.capacity = capacity
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        # Transitions pass through pandas as JSON text, because pandas cannot tell a null reward from NaN.
+        steps = stream.where("phase = 'train'").selectExpr(
+            "agent_id",
+            "step_id",
+            "unix_micros(acted_at) AS acted_at",
+            f"to_json(struct({', '.join(TRANSITION_COLUMNS)})) AS transition",
+        )
+        return retain_per_key(steps, "agent_id", partial(_newest_steps, capacity=self.capacity), _as_lists, self.columns)
+
+    def result(self) -> DataFrame:
+        """One row per buffered step, with ``age`` 0 for the newest."""
+        transition = F.from_json(F.expr("transitions[age]"), self._no_rows().select(*TRANSITION_COLUMNS).schema)
+        steps = self.table.read().selectExpr("*", "posexplode(step_ids) AS (age, step_id)")
+        return steps.select("step_id", "agent_id", "age", F.inline(F.array(transition)))
+
+
+def _current_shoes(cards: pd.DataFrame) -> pd.DataFrame:
+    """The distinct cards from each table's last reshuffle on."""
+    fresh_hands = cards["hand_no"].where(cards["fresh_deck"], np.iinfo(np.int64).min)
+    in_last_shoe = cards["hand_no"] >= fresh_hands.groupby(cards["table_id"]).transform("max")
+    return cards[in_last_shoe].drop_duplicates(["table_id", "hand_no", "seq"])
+
+
+def _shoe_summary(cards: pd.DataFrame) -> dict:
+    hand_nos, hands = np.unique(cards["hand_no"], return_inverse=True)
+    is_turned = (np.bincount(hands, cards["player_card"]) <= BEST_TOTAL)[hands]
+    card_count = cards["weight"].to_numpy() @ (cards["face_up"].to_numpy() | is_turned)
+    return {"first_hand": hand_nos[0], "last_hand": hand_nos[-1], "n_cards": len(cards), "card_count": card_count}
+
+
+class CardCountStream(UpsertJob):
+    """The live card count of every table. The state holds the cards of the current shoe and nothing older."""
+
+    source_table, arrival_column = "card_draws", "dealt_at"
+    keys = ("table_id",)
+    columns = "table_id bigint, first_hand bigint, last_hand bigint, n_cards bigint, card_count double"
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        cards = stream.select(
+            *expressions(
+                "table_id",
+                "hand_no",
+                "seq",
+                "face_up",
+                f"left_before < {RESHUFFLE_BELOW} AS fresh_deck",
+                "if(holder = 'player', coalesce(card, 0), 0) AS player_card",
+            ),
+            card_weight("card").alias("weight"),
+        )
+        return retain_per_key(cards, "table_id", _current_shoes, _shoe_summary, self.columns)

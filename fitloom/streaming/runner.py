@@ -1,0 +1,84 @@
+"""Running a streaming job over a folder of arriving Parquet files, or over a stored table replayed as such."""
+
+import math
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from fitloom import storage
+from fitloom.sources.tables import SCHEMAS, read_table, table_path
+
+N_DELIVERIES = 3
+
+
+class StreamJob(ABC):
+    """A job that consumes the rows of ``source_table`` as they arrive and keeps all it knows under ``folder``.
+
+    A new instance on the same folder resumes where the last one stopped.
+    """
+
+    source_table: str
+    arrival_column: str
+    needs_arrival_order = False
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+
+    @abstractmethod
+    def _sink(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's transformations and where they go."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The result for the rows consumed so far."""
+
+    def finish(self) -> None:
+        """Called when no more rows will come, for jobs that hold some back."""
+
+    def _no_rows(self) -> DataFrame:
+        """An empty input, from which the schemas of stored tables follow."""
+        return self.spark.read.schema(SCHEMAS[self.source_table]).parquet()
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job on any stream with the source table's columns; give it a trigger and start it."""
+        return self._sink(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+
+    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
+        """Consume the files under ``inbox`` that are new since the last call, then stop."""
+        reader = self.spark.readStream.schema(SCHEMAS[self.source_table]).option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        query = self.writer(reader.parquet(inbox)).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def replay(self, data_dir: str, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+        """Consume the whole stored source table in several batches and return the final result.
+
+        A table of several files is streamed in place. If it has too few, or if order matters, it is cut by arrival
+        time into deliveries, and the job stops and resumes between them.
+        """
+        table = read_table(self.spark, data_dir, self.source_table)
+        n_files = len(table.inputFiles())
+        if n_files >= n_deliveries and not self.needs_arrival_order:
+            self.catch_up(table_path(data_dir, self.source_table), math.ceil(n_files / n_deliveries))
+        else:
+            for number, delivery in enumerate(self._stage_deliveries(table, n_deliveries)):
+                storage.publish(self.spark, delivery, f"{self.folder}/inbox/delivery-{number}")
+                self.catch_up(f"{self.folder}/inbox")
+        self.finish()
+        return self.result()
+
+    def _stage_deliveries(self, table: DataFrame, n_deliveries: int) -> list[str]:
+        """Write the table as folders of about equal size, in one pass, and list them in arrival order."""
+        arrival = f"unix_micros({self.arrival_column})"
+        shares = [cut / n_deliveries for cut in range(1, n_deliveries + 1)]
+        cuts = table.agg(F.percentile_approx(F.expr(arrival), shares, 100)).first()[0] or []
+        number = " + ".join(["0", *(f"int({arrival} > {cut}L)" for cut in cuts[:-1])])
+        staged = table.withColumn("delivery", F.expr(f"lpad({number}, 6, '0')"))
+        staged.write.partitionBy("delivery").parquet(f"{self.folder}/staged")
+        return storage.matching_paths(self.spark, f"{self.folder}/staged/delivery=*")

@@ -1,0 +1,69 @@
+"""A Parquet table that a stream keeps current, exactly once."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitloom.storage import matching_paths
+
+SNAPSHOT_EVERY = 32
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """Each micro-batch writes its changed rows to a folder of its own, and reading takes the newest row per key.
+
+    Writing costs as much as the change, not the table. A batch that is run again after a failure writes a new folder
+    that supersedes the earlier attempt, and a folder counts only once complete, so nothing is lost or applied twice.
+    Every ``snapshot_every`` batches the whole table is written, after which older folders are no longer read and may
+    be expired. Without ``keys`` the table only appends.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str] = ()
+    snapshot_every: int = SNAPSHOT_EVERY
+
+    def commit(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert or replace rows by key. Has the signature that ``foreachBatch`` expects."""
+        self._write(changes, batch_id, _CHANGES)
+        if self.keys and (batch_id + 1) % self.snapshot_every == 0:
+            self.replace(self.read(before=batch_id + 1), batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole table as of this batch."""
+        self._write(rows, batch_id, _SNAPSHOT)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current table, or the table as it stood before a batch."""
+        folders: list[str] = []
+        for batch_id, folder in self._committed().items():
+            if before is None or batch_id < before:
+                folders = [folder] if folder.endswith(_SNAPSHOT) else [*folders, folder]
+        rows = self.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*folders)
+        columns = rows.columns[:-1]
+        if self.keys and len(folders) > 1:
+            newest = [F.expr(f"max_by({name}, _batch) AS {name}") for name in columns if name not in self.keys]
+            rows = rows.groupBy(*self.keys).agg(*newest)
+        return rows.select(*columns)
+
+    def next_batch(self) -> int:
+        """The id after the last committed one."""
+        return max(self._committed(), default=-1) + 1
+
+    def _committed(self) -> dict[int, str]:
+        """The folder of each batch's last complete attempt, in batch order."""
+        markers = matching_paths(self.spark, f"{self.path}/batch-*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return {int(folder.split("-")[-3]): folder for folder in folders}
+
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        prefix = f"{self.path}/batch-{batch_id:012d}"
+        attempt = len(matching_paths(self.spark, f"{prefix}-*"))
+        stamped = rows.selectExpr("*", f"{batch_id}L AS _batch")
+        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{prefix}-{attempt:04d}-{kind}")

@@ -1,0 +1,52 @@
+"""Streaming jobs that apply a saved model to arriving vectors that lack a response."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from fitloom import storage
+from fitloom.operators.lsh import INDEX_SCHEMA, HyperplaneLshModel
+from fitloom.operators.regression import GradientRegressionModel
+from fitloom.streaming.runner import StreamJob
+from fitloom.streaming.sinks import BatchTable
+
+
+class ScoringStream(StreamJob):
+    """Appends a prediction per vector. Stateless; Spark's file sink makes it exactly once."""
+
+    source_table, arrival_column = "feature_vectors", "created_at"
+
+    def __init__(self, spark: SparkSession, folder: str, model_folder: str) -> None:
+        super().__init__(spark, folder)
+        self.model = GradientRegressionModel.loadLatest(model_folder).setOutputCol("prediction")
+        self.path = f"{folder}/predictions"
+
+    def _sink(self, stream: DataFrame) -> DataStreamWriter:
+        predictions = self.model.transform(stream.where("response IS NULL")).select("vec_id", "prediction")
+        return predictions.writeStream.format("parquet").option("path", self.path)
+
+    def result(self) -> DataFrame:
+        written = storage.matching_paths(self.spark, self.path)
+        return self.spark.read.schema("vec_id bigint, prediction double").parquet(*written)
+
+
+class MatchingStream(StreamJob):
+    """Appends each vector's close matches in a stored index, as written by ``HyperplaneLshModel.index``."""
+
+    source_table, arrival_column = "feature_vectors", "created_at"
+
+    def __init__(self, spark: SparkSession, folder: str, model_folder: str, index_path: str, threshold: float) -> None:
+        super().__init__(spark, folder)
+        self.model = HyperplaneLshModel.loadLatest(model_folder)
+        self.index = spark.read.schema(INDEX_SCHEMA).parquet(index_path)
+        self.threshold = threshold
+        self.matches = BatchTable(spark, f"{folder}/matches", "new_id bigint, stored_id bigint, distance double")
+
+    def _sink(self, stream: DataFrame) -> DataStreamWriter:
+        unlabelled = stream.where("response IS NULL").select("vec_id", self.model.getInputCol())
+        return unlabelled.writeStream.foreachBatch(self._consume)
+
+    def _consume(self, arrived: DataFrame, batch_id: int) -> None:
+        self.matches.commit(self.model.matchIndex(arrived, self.index, self.threshold, "vec_id"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.matches.read()
