@@ -98,13 +98,14 @@ def predict(curves: DataFrame, horizon: range) -> DataFrame:
     z_value = """aggregate(
         curve.bends, curve.intercept + curve.slope * z_month,
         (total, bend) -> total + bend.change * greatest(z_month - bend.knot, 0D))"""
+    all_months = F.array_union("months", months_of(horizon)).alias("month_index")
     return (
-        curves.select("*", F.posexplode(F.array_union("months", months_of(horizon))).alias("slot", "month_index"))
+        curves.select("*", F.inline(F.arrays_zip(all_months, "actuals")))
         .withColumn("z_month", F.expr("(month_index - month_mean) / month_std"))
         .selectExpr(
             *SERIES_KEYS,
             "month_index",
-            "get(actuals, slot) AS actual",
+            "actuals AS actual",
             f"exp(greatest(least({z_value} * log_std + log_mean, {_MAX_LOG}D), -{_MAX_LOG}D)) AS predicted",
         )
     )

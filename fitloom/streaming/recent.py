@@ -90,9 +90,9 @@ class ReplayBufferStream(UpsertJob):
 
     def result(self) -> DataFrame:
         """One row per buffered step, with ``age`` 0 for the newest."""
-        transition = F.from_json(F.expr("transitions[age]"), self._no_rows().select(*TRANSITION_COLUMNS).schema)
-        steps = self.table.read().selectExpr("*", "posexplode(step_ids) AS (age, step_id)")
-        return steps.select("step_id", "agent_id", "age", F.inline(F.array(transition)))
+        transition = F.from_json("step.transitions", self._no_rows().select(*TRANSITION_COLUMNS).schema)
+        steps = self.table.read().selectExpr("agent_id", "posexplode(arrays_zip(step_ids, transitions)) AS (age, step)")
+        return steps.select(F.expr("step.step_ids AS step_id"), "agent_id", "age", F.inline(F.array(transition)))
 
 
 def _current_shoes(cards: pd.DataFrame) -> pd.DataFrame:
