@@ -98,14 +98,14 @@ def predict(curves: DataFrame, horizon: range) -> DataFrame:
     z_value = """aggregate(
         curve.bends, curve.intercept + curve.slope * z_month,
         (total, bend) -> total + bend.change * greatest(z_month - bend.knot, 0D))"""
-    all_months = F.array_union("months", months_of(horizon)).alias("month_index")
+    all_months = F.array_union("months", months_of(horizon))
     return (
-        curves.select("*", F.inline(F.arrays_zip(all_months, "actuals")))
+        curves.select("*", F.inline(F.arrays_zip(all_months, "actuals")).alias("month_index", "actual"))
         .withColumn("z_month", F.expr("(month_index - month_mean) / month_std"))
         .selectExpr(
             *SERIES_KEYS,
             "month_index",
-            "actuals AS actual",
+            "actual",
             f"exp(greatest(least({z_value} * log_std + log_mean, {_MAX_LOG}D), -{_MAX_LOG}D)) AS predicted",
         )
     )

@@ -20,9 +20,13 @@ _ACROSS_BLOCKS = "(PARTITION BY _group ORDER BY _block)"
 
 
 def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Range bounds come from a sample, so the caller checkpoints before it uses the block numbers twice."""
+    """One block per partition, placed by its number because hashing would put several blocks in some partitions.
+
+    Range bounds come from a sample, so the caller checkpoints before it uses the block numbers twice.
+    """
     group = F.struct(*keys) if keys else F.lit(0)
-    return df.repartitionByRange(*keys, *order).withColumns({"_group": group, "_block": F.spark_partition_id()})
+    ranged = df.repartitionByRange(*keys, *order).withColumns({"_group": group, "_block": F.spark_partition_id()})
+    return ranged.repartitionById(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
 
 
 def _so_far(order: Sequence[ColumnOrName], *within: str) -> WindowSpec:

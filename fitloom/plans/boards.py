@@ -7,7 +7,7 @@ from fitloom.functions.boards import FREE_MARK, count_marks
 from fitloom.operators import board_games, temporal_difference, value_iteration
 from fitloom.operators.board_games import BOARD_KEYS
 from fitloom.operators.episodes import REPLAY_CAPACITY
-from fitloom.operators.q_learning import QLearning, single_setting
+from fitloom.operators.q_learning import SLICE_ROWS, QLearning, single_setting
 from fitloom.operators.sampling import BATCH_SIZE
 from fitloom.sources.tables import read_table
 from fitloom.storage import checkpoint, run_folder, save_table
@@ -63,10 +63,15 @@ def board_signed_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def board_q_learning(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, alpha: float = 0.01, gamma: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    alpha: float = 0.01,
+    gamma: float = 1.0,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Learn and write both players' Q-tables from each run's self-play games. A winning move is worth 1 at once."""
-    learning = QLearning(["run_id", "player"], ["game_id", "move_no"], [alpha], [gamma])
+    learning = QLearning(["run_id", "player"], ["game_id", "move_no"], [alpha], [gamma], slice_rows)
     steps = board_games.legal_transitions(_games(spark, data_dir, SELF_PLAY)).select(
         *learning.keys,
         *learning.order,

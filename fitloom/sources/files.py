@@ -12,6 +12,8 @@ EXACT_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With a null marker that no file contains, only a field with nothing in it is null, and a quoted empty one is ''.
+EXACT_CSV_READ_OPTIONS = {**EXACT_CSV_OPTIONS, "nullValue": "\0null\0"}
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = True) -> DataFrame:

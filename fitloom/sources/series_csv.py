@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.sources.files import EXACT_CSV_OPTIONS
+from fitloom.sources.files import EXACT_CSV_OPTIONS, EXACT_CSV_READ_OPTIONS
 
 _LIST_SCHEMA = "row_no int, edition string, first_gflops double, last_gflops double, total_gflops double"
 
@@ -15,10 +15,10 @@ def write_series_csv(lists: DataFrame, path: str) -> None:
 
 def read_series_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files written by ``write_series_csv``."""
-    return spark.read.schema(f"{_LIST_SCHEMA}, list_id bigint").options(**EXACT_CSV_OPTIONS).csv(path)
+    return spark.read.schema(f"{_LIST_SCHEMA}, list_id bigint").options(**EXACT_CSV_READ_OPTIONS).csv(path)
 
 
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:
     """Read one list per file, taking the five columns by position. ``list_id`` is the file's path."""
-    rows = spark.read.schema(_LIST_SCHEMA).options(**EXACT_CSV_OPTIONS).csv(path)
+    rows = spark.read.schema(_LIST_SCHEMA).options(**EXACT_CSV_READ_OPTIONS).csv(path)
     return rows.selectExpr("_metadata.file_path AS list_id", "*")

@@ -1,0 +1,41 @@
+"""Hot keys are split, and nothing is broadcast without a check of its size."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from fitloom.operators.joins import broadcast_if_small, lookup_join, split_by_size
+from tests.support import final_plan
+
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
+
+@pytest.fixture
+def facts(spark):
+    return spark.range(0, 30_000, 1, 6).selectExpr("xxhash64(id) AS id", "if(id % 10 = 0, id, 1) AS key")
+
+
+def test_a_hot_key_is_split_even_when_the_lookup_was_grouped_by_it(facts, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    joined = lookup_join(facts, facts.groupBy("key").count(), ["key"])
+    assert "skew=true" in final_plan(joined)
+    assert joined.agg(F.sum("count")).first()[0] == 27_000**2 + 3_000
+
+
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
+def test_broadcast_depends_on_the_counted_size(spark, facts, max_rows, is_broadcast):
+    keys, is_empty = broadcast_if_small(spark.range(10).toDF("key"), max_rows)
+    joined = facts.join(keys, "key")
+    assert not is_empty
+    assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
+    assert joined.count() == 27_001
+
+
+def test_split_by_size_loses_no_row(facts):
+    small, large = split_by_size(facts, ["key"], 100)
+    assert (small.count(), large.count()) == (3_000, 27_000)
+    assert split_by_size(facts, ["key"], 27_000)[1] is None
