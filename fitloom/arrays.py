@@ -1,0 +1,48 @@
+"""Moving between Arrow columns and numpy matrices inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def _contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Non-null lists of ``width`` numbers as the rows of a float64 matrix."""
+    entries = _contiguous(lists).flatten().to_numpy(zero_copy_only=False)
+    return entries.astype(np.float64, copy=False).reshape(len(lists), width)
+
+
+def to_checked_matrix(lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Any lists as a matrix, and which of them are unusable: not ``width`` finite numbers. Their rows are zero."""
+    whole = lists.value_lengths().fill_null(-1).to_numpy() == width
+    matrix = np.zeros((len(lists), width))
+    matrix[whole] = to_matrix(lists.filter(whole), width)
+    unusable = ~(whole & np.isfinite(matrix).all(axis=1))
+    matrix[unusable] = 0
+    return matrix, unusable
+
+
+def to_lists(matrix: np.ndarray, is_null: np.ndarray | None = None) -> pa.ListArray:
+    """The rows of a matrix as an Arrow list column."""
+    n_rows, width = matrix.shape
+    offsets = np.arange(n_rows + 1, dtype=np.int32) * width
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if is_null is None else pa.array(is_null))
+
+
+def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as byte strings, which Spark sorts and moves far faster than arrays."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(np.ascontiguousarray(matrix))])
+    return rows.cast(pa.binary())
+
+
+def unpack_rows(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The inverse of ``pack_rows``, for one or more byte strings of equal length."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype).reshape(len(packed), -1)
+
+
+def run_starts(sorted_keys: np.ndarray) -> np.ndarray:
+    """The positions at which a new key begins."""
+    return np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]][: len(sorted_keys)])

@@ -1 +1 @@
-"""Column expressions built from native Spark functions: columns or column names in, a column out."""
+"""Column expressions: columns or column names in, a column out. All are native but the dense vector products."""

@@ -1,40 +1,38 @@
-"""Checks for usable numbers. Finite means neither null, NaN nor infinite."""
+"""Checks for usable numbers. Finite means neither null, NaN nor infinite.
 
-import math
+The functions take SQL text, usually just a column name. None uses a lambda, so all stay in generated code.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import ColumnOrName, as_column
 
-
-def is_finite(value: ColumnOrName) -> Column:
+def is_finite(value: str) -> Column:
     """True for a finite number, otherwise false; never null. Spark orders NaN above infinity."""
-    return F.equal_null(F.abs(value) < math.inf, F.lit(True))
+    return F.expr(f"{value} IS NOT NULL AND abs({value}) < double('inf')")
+
 
+def all_finite_sql(values: str, length: int | str) -> str:
+    """SQL text for ``all_finite``. A search that misses in an array with a null is null, which rules those out."""
+    within_range = f"array_max({values}) < float('inf') AND NOT array_contains({values}, float('-inf'))"
+    return f"coalesce(array_size({values}) = {length} AND {within_range}, false)"
 
-def all_finite(values: ColumnOrName, length: int | Column) -> Column:
-    """True for an array of exactly ``length`` finite numbers, otherwise false; never null.
 
-    Avoids a lambda so that the check stays in generated code. ``array_contains`` is null when it misses in an array
-    that holds a null, which rules out null entries.
-    """
-    values = as_column(values)
-    within_range = (F.array_max(values) < math.inf) & ~F.array_contains(values, -math.inf)
-    return F.equal_null((F.array_size(values) == length) & within_range, F.lit(True))
+def all_finite(values: str, length: int | str) -> Column:
+    """True for an array of exactly ``length`` finite numbers, otherwise false; never null."""
+    return F.expr(all_finite_sql(values, length))
 
 
-def has_null_entry(integers: ColumnOrName) -> Column:
+def has_null_entry(integers: str) -> Column:
     """Whether an array of integers is null or holds a null: exactly then a search for an absent value is null."""
-    return F.isnull(F.array_contains(integers, 0.5))
+    return F.expr(f"array_contains({integers}, 0.5D) IS NULL")
 
 
-def all_present(integers: ColumnOrName, length: int) -> Column:
+def all_present(integers: str, length: int) -> Column:
     """True for an array of exactly ``length`` integers, none null; never null itself."""
-    return ~has_null_entry(integers) & (F.array_size(integers) == length)
+    return F.expr(f"array_size({integers}) <=> {length}") & ~has_null_entry(integers)
 
 
-def positive_or_null(value: ColumnOrName) -> Column:
+def positive_or_null(value: str) -> Column:
     """The value if it is finite and positive, so that it has a logarithm."""
-    value = as_column(value)
-    return F.when((value > 0) & (value < math.inf), value)
+    return F.expr(f"if({value} > 0 AND {value} < double('inf'), {value}, NULL)")

@@ -7,8 +7,8 @@ list of class scores.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import ColumnOrName, as_column
-from fitloom.functions.numeric import all_finite
+from fitloom.functions.columns import ColumnOrName
+from fitloom.functions.numeric import all_finite_sql
 
 N_STEPS = 20
 # Valid plates, L standing for a letter and D for a digit.
@@ -20,11 +20,10 @@ def encode_text(text: ColumnOrName, alphabet: str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), lambda char: F.instr(F.lit(alphabet), char))
 
 
-def usable_logits(logits: ColumnOrName, alphabet: str, n_steps: int = N_STEPS) -> Column:
-    """The logits if they have ``n_steps`` steps with a finite score for every class, else null."""
-    logits = as_column(logits)
-    complete = F.forall(logits, lambda step: all_finite(step, len(alphabet) + 1))
-    return F.when((F.array_size(logits) == n_steps) & complete, logits)
+def usable_logits(logits: str, alphabet: str, n_steps: int = N_STEPS) -> Column:
+    """The named logits if they have ``n_steps`` steps with a finite score for every class, else null."""
+    complete = f"forall({logits}, step -> {all_finite_sql('step', len(alphabet) + 1)})"
+    return F.expr(f"if(array_size({logits}) = {n_steps} AND {complete}, {logits}, NULL)")
 
 
 def add_logits(a: ColumnOrName, b: ColumnOrName) -> Column:

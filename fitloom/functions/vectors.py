@@ -1,21 +1,25 @@
 """Linear algebra on ``array<double>`` columns of a known width.
 
-An operand is a column name or a sequence of numbers. Narrow products are written out term by term, which keeps them
-in generated code and is about ten times faster than a lambda; wide ones fold over the arrays.
+A single dot product is written out term by term and runs in generated code. Several at once outgrow what the JVM
+compiles, and lambdas are over ten times slower, so signs and distances are matrix products on Arrow batches. A vector
+without exactly ``width`` finite entries gives null.
 """
 
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fitloom.arrays import to_checked_matrix, to_lists
 from fitloom.functions.columns import ColumnOrName
-
-Operand = str | Sequence[float]
+from fitloom.functions.numeric import all_finite_sql
 
 DISTANCE_DECIMALS = 9
-_MAX_WRITTEN_OUT_WIDTH = 96
+# The JVM does not compile methods over 8,000 bytes, which is about a hundred written-out terms.
+_MAX_WRITTEN_OUT_WIDTH = 64
 
 
 def double_sql(value: float) -> str:
@@ -23,57 +27,61 @@ def double_sql(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def linear_score_sql(vector: str, weights: Sequence[float], intercept: float) -> str:
+    """SQL text for ``vector · weights + intercept``."""
+    if len(weights) <= _MAX_WRITTEN_OUT_WIDTH:
+        dot = " + ".join(f"get({vector}, {i}) * {double_sql(weight)}" for i, weight in enumerate(weights))
+    else:
+        terms = f"zip_with({vector}, array({', '.join(map(double_sql, weights))}), (entry, weight) -> entry * weight)"
+        dot = f"aggregate({terms}, 0D, (total, term) -> total + term)"
+    return f"CASE WHEN {all_finite_sql(vector, len(weights))} THEN {dot} + {double_sql(intercept)} END"
 
 
-def _entry_sql(operand: Operand, index: int) -> str:
-    return f"{_quoted(operand)}[{index}]" if isinstance(operand, str) else double_sql(operand[index])
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1. Zero rows stay zero, which puts them at cosine distance 1 from everything."""
+    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    return matrix / np.where(norms > 0, norms, 1.0)[:, None]
 
 
-def _array_sql(operand: Operand) -> str:
-    return _quoted(operand) if isinstance(operand, str) else f"array({', '.join(map(double_sql, operand))})"
+def rounded_distances(cosines: np.ndarray) -> np.ndarray:
+    """One minus the cosines, rounded so that parallel vectors tie at exactly 0."""
+    return np.abs(np.round(1 - cosines, DISTANCE_DECIMALS))
 
 
-def dot_sql(a: Operand, b: Operand, width: int) -> str:
-    """The dot product as SQL text."""
-    if width <= _MAX_WRITTEN_OUT_WIDTH:
-        return "(" + " + ".join(f"{_entry_sql(a, i)} * {_entry_sql(b, i)}" for i in range(width)) + ")"
-    return f"aggregate(zip_with({_array_sql(a)}, {_array_sql(b)}, (p, q) -> p * q), 0D, (total, term) -> total + term)"
+def cosine_distance(a: ColumnOrName, b: ColumnOrName, width: int) -> Column:
+    """One minus the cosine, or 1 if either vector is zero, rounded to nine decimals."""
 
+    @F.arrow_udf("double")
+    def distance(left: pa.Array, right: pa.Array) -> pa.Array:
+        (ours, bad_ours), (theirs, bad_theirs) = to_checked_matrix(left, width), to_checked_matrix(right, width)
+        cosines = np.einsum("ij,ij->i", unit_rows(ours), unit_rows(theirs))
+        return pa.array(rounded_distances(cosines), mask=bad_ours | bad_theirs)
 
-def linear_score_sql(vector: str, weights: Sequence[float], intercept: float) -> str:
-    """SQL text for ``vector · weights + intercept``, null unless the vector has one finite entry per weight."""
-    name, width = _quoted(vector), len(weights)
-    usable = (
-        f"array_size({name}) = {width} AND array_max({name}) < double('inf')"
-        f" AND NOT array_contains({name}, double('-inf'))"
-    )
-    return f"CASE WHEN {usable} THEN {dot_sql(vector, weights, width)} + {double_sql(intercept)} END"
+    return distance(a, b)
 
 
-def cosine_distance(a: Operand, b: Operand, width: int) -> Column:
-    """One minus the cosine, or 1 if either vector is zero; rounded so that parallel vectors tie at exactly 0."""
-    norms = f"sqrt({dot_sql(a, a, width)}) * sqrt({dot_sql(b, b, width)})"
-    return F.expr(f"round(1D - coalesce(try_divide({dot_sql(a, b, width)}, {norms}), 0D), {DISTANCE_DECIMALS})")
+def plane_signs(vector: ColumnOrName, planes: np.ndarray) -> Column:
+    """The side of each plane that the vector lies on: -1, 1, or 0 within the plane."""
 
+    @F.arrow_udf("array<int>")
+    def signs(vectors: pa.Array) -> pa.Array:
+        matrix, unusable = to_checked_matrix(vectors, planes.shape[1])
+        return to_lists(np.sign(matrix @ planes.T).astype(np.int32), unusable)
 
-def plane_signs(vector: str, planes: Sequence[Sequence[float]]) -> Column:
-    """The side of each plane that the vector lies on: -1, 1, or 0 within the plane."""
-    signs = (f"int(signum({dot_sql(vector, plane, len(plane))}))" for plane in planes)
-    return F.expr(f"array({', '.join(signs)})")
+    return signs(vector)
 
 
 def hash_distance(a: ColumnOrName, b: ColumnOrName, n_tables: int, bits_per_table: int = 1) -> Column:
     """The fewest differing signs in any hash table; 0 means that the two vectors share a bucket."""
+    gaps = F.zip_with(a, b, lambda ours, theirs: ours - theirs)
+    starts = F.expr(f"sequence(1, {n_tables * bits_per_table}, {bits_per_table})")
 
-    def differing(table_no: int) -> Column:
-        ours, theirs = (F.slice(signs, table_no * bits_per_table + 1, bits_per_table) for signs in (a, b))
-        if bits_per_table == 1:
-            return (ours != theirs).cast("int")
-        return F.array_size(F.array_remove(F.zip_with(ours, theirs, lambda p, q: p - q), 0))
+    def fewest(differences: Column) -> Column:
+        return F.array_min(
+            F.transform(starts, lambda start: F.array_size(F.array_remove(F.slice(differences, start, bits_per_table), 0)))
+        )
 
-    return F.array_min(F.array(*map(differing, range(n_tables))))
+    return F.get(F.transform(F.array(gaps), fewest), 0)
 
 
 def leading_entries(vector: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Moving between Arrow batches and numpy matrices inside tasks, and summing matrices over a table."""
+"""Summing a model-sized statistic, such as a matrix of products, over a whole table."""
 
 from collections.abc import Callable, Iterator
 
@@ -9,24 +9,6 @@ from pyspark.sql import DataFrame
 _PIECE_LENGTH = 256
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Non-null lists of ``width`` numbers as the rows of a float64 matrix."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(lists), width)
-
-
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as an Arrow list column."""
-    n_rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def run_starts(sorted_keys: np.ndarray) -> np.ndarray:
-    """The positions at which a new key begins."""
-    return np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]][: len(sorted_keys)])
-
-
 def sum_batches(df: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
     """The flattened sum of a fixed-size statistic over all batches of ``df``; None if it has no rows.
 

@@ -1,0 +1,107 @@
+"""Cutting network inputs out of photos.
+
+Spark works out which regions are wanted and brings them to their photo; the task only decodes and resamples. Scaling,
+cropping and straightening are all the same operation, a perspective map from four corners to an upright rectangle.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions import outlines
+from fitloom.functions.points import CROP_SIZE
+from fitloom.operators.frames import evaluate_once
+from fitloom.sources.photos import decode_photo, encode_photo
+
+PLATE_WIDTH, PLATE_HEIGHT = 320, 64
+_QUAD_TYPE = "array<struct<x: double, y: double>>"
+UNIT_SQUARE = np.array([(0, 0), (1, 0), (1, 1), (0, 1)], dtype=float)
+_MAX_OVERSAMPLING = 2
+
+
+def perspective(corners: np.ndarray) -> np.ndarray:
+    """The 3 × 3 map that takes the unit square to four corners, given clockwise from the top left."""
+    source = np.column_stack([UNIT_SQUARE, np.ones(4)])
+    equations = np.column_stack([np.kron(np.eye(2), source), -np.tile(UNIT_SQUARE, (2, 1)) * corners.T.reshape(8, 1)])
+    return np.append(np.linalg.lstsq(equations, corners.T.ravel())[0], 1).reshape(3, 3)
+
+
+def resample(photo: np.ndarray, corners: np.ndarray, width: int, height: int) -> np.ndarray:
+    """The region within ``corners`` as an upright image: bilinear, averaged when shrinking, edges repeated."""
+    factor = int(np.clip(np.hypot(*(corners[1] - corners[0])) / width, 1, _MAX_OVERSAMPLING))
+    across, down = (((np.arange(side * factor) + 0.5) / (side * factor)).astype(np.float32) for side in (width, height))
+    x, y, scale = (a * across + b * down[:, None] + c for a, b, c in perspective(corners).astype(np.float32))
+    scale = np.maximum(scale, 1e-6)
+
+    def neighbours(position: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        position = np.clip(position / scale - 0.5, 0, size - 1)
+        before = np.floor(position)
+        return before.astype(np.intp), np.ceil(position).astype(np.intp), (position - before)[..., None]
+
+    n_rows, n_cols, n_channels = photo.shape
+    (left, right, x_share), (top, bottom, y_share) = neighbours(x, n_cols), neighbours(y, n_rows)
+    flat = photo.reshape(-1, n_channels)
+    upper, lower = (
+        flat.take(start + left, axis=0) * (1 - x_share) + flat.take(start + right, axis=0) * x_share
+        for start in (top * n_cols, bottom * n_cols)
+    )
+    fine = upper + (lower - upper) * y_share
+    total = sum(fine[i::factor, j::factor] for i in range(factor) for j in range(factor))
+    return np.rint(total / factor**2).astype(np.uint8)
+
+
+def _rectangle_sql(left: str, top: str, right: str, bottom: str) -> str:
+    corners = ((left, top), (right, top), (right, bottom), (left, bottom))
+    return "array(" + ", ".join(f"named_struct('x', double({x}), 'y', double({y}))" for x, y in corners) + ")"
+
+
+def face_regions(faces: DataFrame) -> DataFrame:
+    """The central square of photos with crop geometry, exactly where the landmark jobs put it."""
+    sides = [f"(margin_{axis} + {offset}) * pixel_span" for offset in (0, CROP_SIZE) for axis in "xy"]
+    return faces.selectExpr(
+        "file_path", "'face' AS kind", f"{_rectangle_sql(*sides)} AS quad", f"{CROP_SIZE} width", f"{CROP_SIZE} height"
+    )
+
+
+def plate_regions(plates: DataFrame) -> DataFrame:
+    """Two regions per annotated plate: its bounding box, and its outline to be straightened."""
+    box = _rectangle_sql(*(f"array_{end}(clipped.{axis})" for end in ("min", "max") for axis in "xy"))
+    return (
+        evaluate_once(plates, clipped=outlines.clip_negative("outline"))
+        .withColumn("ordered", outlines.order_corners("clipped").cast(_QUAD_TYPE))
+        .selectExpr(
+            *(name for name in plates.columns if name != "outline"),
+            f"explode(map('box', {box}, 'straightened', ordered)) AS (kind, quad)",
+            f"{PLATE_WIDTH} AS width",
+            f"{PLATE_HEIGHT} AS height",
+        )
+    )
+
+
+def cut_crops(photos: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each region whose photo is among ``photos``, with its pixels as ``content``; null if the photo is damaged.
+
+    The regions of one annotation record travel together, so a photo is decoded once for all of them.
+    """
+    described = regions.drop("quad")
+    together = [name for name in ("file_path", "mark_id") if name in regions.columns]
+    wanted = regions.groupBy(*together).agg(F.collect_list(F.struct(*regions.columns)).alias("regions"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, listed in zip(batch["content"], batch["regions"]):
+                photo = decode_photo(content.as_py())
+                crops = [None if photo is None else _encoded_crop(photo, region) for region in listed.as_py()]
+                rows = pa.RecordBatch.from_struct_array(listed.values).drop_columns("quad")
+                yield rows.append_column("content", pa.array(crops, pa.binary()))
+
+    joined = photos.join(wanted, "file_path").select("content", "regions")
+    return joined.mapInArrow(cut, described.withColumn("content", F.lit(None).cast("binary")).schema)
+
+
+def _encoded_crop(photo: np.ndarray, region: dict) -> bytes:
+    corners = np.array([(corner["x"], corner["y"]) for corner in region["quad"]])
+    return encode_photo(resample(photo, corners, region["width"], region["height"]))

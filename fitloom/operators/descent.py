@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.arrays import run_starts, sum_batches, to_lists, to_matrix
+from fitloom.arrays import run_starts, to_lists, to_matrix
+from fitloom.operators.batch_sums import sum_batches
 
 ADDITIVE, BROADCAST = "additive", "broadcast"
 ONES_SLOT = -2

@@ -26,7 +26,7 @@ def scores_above(threshold: float) -> Column:
 
 
 def has_finite_box() -> Column:
-    return all_finite(F.array("x_min", "y_min", "x_max", "y_max"), 4)
+    return all_finite("array(x_min, y_min, x_max, y_max)", 4)
 
 
 def label_name(label_no: str, names: Mapping[int, str]) -> Column:

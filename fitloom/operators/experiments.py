@@ -46,4 +46,6 @@ class Experiment:
         return load_weights(self.spark, f"{self.folder}/checkpoint")
 
     def metrics(self) -> DataFrame:
-        return self.spark.read.schema("epoch_no int, train_loss double, val_loss double").json(f"{self.folder}/metrics")
+        """The log: a row per finished epoch."""
+        reader = self.spark.read.schema("epoch_no int, train_loss double, val_loss double")
+        return reader.json(storage.matching_paths(self.spark, f"{self.folder}/metrics"))

@@ -18,6 +18,11 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, which is sized to the cluster and the data."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than cores, ahead of heavy work per row.
 

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.arrays import to_lists, to_matrix
 from fitloom.functions.columns import ColumnOrName
 from fitloom.functions.pixels import N_ENTRIES, normalize_all
-from fitloom.operators.arrays import to_lists, to_matrix
 from fitloom.operators.sampling import BATCH_SIZE
 
 BatchModel = Callable[[np.ndarray], np.ndarray]

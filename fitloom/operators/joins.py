@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tables of a few fixed-width columns stay within some tens of megabytes up to this many rows.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,13 +22,13 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """A narrow table ready to be joined, and whether it is empty.
+    """A table ready to be joined, and whether it is empty.
 
-    Up to ``max_rows`` rows it is computed now and marked for broadcast. A larger one is returned as it is, for Spark
-    to join by a shuffle.
+    At most ``max_rows`` + 1 rows are fetched. If that is all of it and it is under 64 MB, those rows are marked for
+    broadcast. A larger table is returned as it is, for Spark to join by a shuffle.
     """
     rows = df.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
+    if rows.num_rows > max_rows or rows.nbytes > BROADCAST_BYTES:
         return df, False
     if rows.num_rows == 0:
         return df.limit(0), True

@@ -1,84 +1,26 @@
-"""Learning face points from thumbnails: a linear map from 192 normalised pixels to 1,942 coordinates.
-
-Squared error and its gradient depend on the samples only through sums of products, so Spark gathers those in one pass
-for both splits. Every epoch is then an exact full-batch step, and its losses are exact, without reading the data again.
-"""
-
-from dataclasses import dataclass
+"""Learning face points from thumbnails: a linear map from 192 normalised pixels to 1,942 crop coordinates."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.arrays import to_matrix
 from fitloom.functions.pixels import N_ENTRIES, normalize_all
 from fitloom.functions.points import N_POINTS
-from fitloom.operators.arrays import sum_batches, to_matrix
+from fitloom.operators import least_squares
 from fitloom.operators.experiments import Experiment
 
-_N_INPUTS = N_ENTRIES + 1
-_N_OUTPUTS = 2 * N_POINTS
-
-
-@dataclass(frozen=True)
-class _Sums:
-    """Sums of products over one split. The last input is the constant 1."""
-
-    input_products: np.ndarray
-    cross_products: np.ndarray
-    target_squares: float
-
-    @staticmethod
-    def flat(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        return np.r_[(inputs.T @ np.hstack([inputs, targets])).ravel(), np.square(targets).sum()]
-
-    @staticmethod
-    def from_flat(values: np.ndarray) -> "_Sums":
-        products = values[:-1].reshape(_N_INPUTS, _N_INPUTS + _N_OUTPUTS)
-        return _Sums(products[:, :_N_INPUTS], products[:, _N_INPUTS:], values[-1])
-
-    @property
-    def n_samples(self) -> int:
-        return int(self.input_products[-1, -1])
-
-    def loss(self, weights: np.ndarray) -> float:
-        squared_error = np.vdot(weights, self.input_products @ weights - 2 * self.cross_products) + self.target_squares
-        return float(squared_error / (self.n_samples * _N_OUTPUTS))
-
-
-def _split_sums(batch: pa.RecordBatch) -> np.ndarray:
-    inputs = np.hstack([to_matrix(batch["inputs"], N_ENTRIES), np.ones((batch.num_rows, 1))])
-    points = to_matrix(batch["coords"], _N_OUTPUTS).reshape(-1, N_POINTS, 2)
-    in_crop = points * batch["scale_coef"].to_numpy()[:, None, None] - to_matrix(batch["margins"], 2)[:, None, :]
-    targets, is_train = in_crop.reshape(-1, _N_OUTPUTS), batch["is_train"].to_numpy(zero_copy_only=False)
-    return np.stack([_Sums.flat(inputs[split], targets[split]) for split in (is_train, ~is_train)])
-
 
-def train(samples: DataFrame, experiment: Experiment, epochs: int, learning_rate: float, rate_growth: float) -> bool:
-    """Train on the 'train' samples and let the 'val' samples choose the checkpoint; False without training samples.
+def _examples(faces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Points arrive as 16-bit photo coordinates, a quarter of the bytes, and are brought into the crop here."""
+    points = to_matrix(faces["coords"], 2 * N_POINTS).reshape(-1, N_POINTS, 2)
+    in_crop = points * faces["scale_coef"].to_numpy()[:, None, None] - to_matrix(faces["margins"], 2)[:, None, :]
+    return to_matrix(faces["inputs"], N_ENTRIES), in_crop.reshape(len(faces), -1)
 
-    An epoch is an implicit gradient step, which is stable at any rate, from a start that predicts the training mean.
-    The rate grows by ``rate_growth`` per epoch, so the epochs run from strong to weak regularisation and choosing
-    among them is early stopping. Without validation samples the training loss chooses.
-    """
-    columns = [F.expr("split_name = 'train' AS is_train"), F.expr("array(margin_x, margin_y) AS margins")]
-    sums = sum_batches(
-        samples.select(normalize_all("pixels").alias("inputs"), "coords", "scale_coef", *columns), _split_sums
-    )
-    if sums is None:
-        return False
-    training, validation = map(_Sums.from_flat, sums.reshape(2, -1))
-    if training.n_samples == 0:
-        return False
 
-    curvature = training.input_products / training.n_samples
-    pull = training.cross_products / training.n_samples
-    weights = np.vstack([np.zeros((N_ENTRIES, _N_OUTPUTS)), pull[-1]])
-    damped = np.diag(np.r_[np.ones(N_ENTRIES), 0.0])
-    for epoch_no in range(epochs):
-        rate = learning_rate * rate_growth**epoch_no
-        weights = weights + np.linalg.solve(curvature + damped / rate, pull - curvature @ weights)
-        train_loss = training.loss(weights)
-        val_loss = validation.loss(weights) if validation.n_samples else train_loss
-        experiment.end_epoch(epoch_no, train_loss, val_loss, {"weights": weights[:-1], "bias": weights[-1]})
-    return True
+def train(samples: DataFrame, experiment: Experiment, schedule: least_squares.Schedule) -> bool:
+    """Train on annotated faces with ``split_name``, ``pixels`` and crop geometry; False without training samples."""
+    inputs, margins = normalize_all("pixels").alias("inputs"), F.expr("array(margin_x, margin_y) AS margins")
+    faces = samples.select("split_name", inputs, "coords", "scale_coef", margins)
+    return least_squares.train(faces, least_squares.Task(N_ENTRIES, 2 * N_POINTS, _examples), experiment, schedule)

@@ -10,6 +10,7 @@ from fitloom.functions.columns import expressions
 from fitloom.functions.numeric import all_finite
 from fitloom.functions.points import N_POINTS, flat_coords, pick_points
 from fitloom.operators import geometry
+from fitloom.operators.frames import evaluate_once
 from fitloom.operators.images import readable
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.sampling import BATCH_SIZE, assign_batches
@@ -30,7 +31,7 @@ def annotated_faces(annotations: DataFrame, photos: DataFrame) -> DataFrame:
 
 def usable_predictions(predictions: DataFrame) -> DataFrame:
     """The predictions that have all their points, all finite, with the coordinates as arrays ``xs`` and ``ys``."""
-    split = predictions.selectExpr("pred_id", "file_path", "model_name", "points.x AS xs", "points.y AS ys")
+    split = evaluate_once(predictions, xs=F.expr("points.x"), ys=F.expr("points.y")).drop("points")
     return split.where(all_finite("xs", N_POINTS) & all_finite("ys", N_POINTS))
 
 

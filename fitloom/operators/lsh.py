@@ -14,7 +14,6 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.linalg import Vector
 from pyspark.ml.param import TypeConverters
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from fitloom.functions.columns import ColumnOrName, constant
@@ -25,13 +24,13 @@ from fitloom.operators.estimators import VECTOR, VectorStage, parameter
 from fitloom.operators.joins import broadcast_if_small
 from fitloom.operators.ordering import first_rows
 from fitloom.operators.sampling import head
+from fitloom.storage import checkpoint
 
 # The linear congruential generator specified for java.util.Random, so a seed gives the same planes as on the JVM.
 _MULTIPLIER, _INCREMENT, _MODULUS = 25214903917, 11, 1 << 48
 
 # Around this size, comparing a vector with its bucket costs about as much as shuffling it there.
 TARGET_BUCKET_ROWS = 512
-INDEX_SCHEMA = "id bigint, vector array<double>, codes array<bigint>"
 
 
 def _uniform_doubles(seed: int) -> Iterator[float]:
@@ -50,6 +49,8 @@ def draw_planes(n_planes: int, width: int, seed: int = 0) -> np.ndarray:
 
 def table_slices(n_tables: int, bits_per_table: int) -> list[slice]:
     """Which planes each hash table uses."""
+    if bits_per_table > similarity.MAX_BITS_PER_TABLE:
+        raise ValueError(f"a hash table can have at most {similarity.MAX_BITS_PER_TABLE} planes")
     return [slice(table * bits_per_table, (table + 1) * bits_per_table) for table in range(n_tables)]
 
 
@@ -133,7 +134,7 @@ class HyperplaneLshModel(Model, _LshStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self._check_output(dataset, "array<int>")
-        signs = F.when(all_finite(VECTOR, self.getNumFeatures()), plane_signs(VECTOR, self.getPlanes()))
+        signs = plane_signs(VECTOR, self.getPlanes())
         return self._with_vector(dataset).withColumn(self.getOutputCol(), signs).drop(VECTOR)
 
     def hashDistance(self, a: ColumnOrName, b: ColumnOrName) -> Column:
@@ -147,17 +148,18 @@ class HyperplaneLshModel(Model, _LshStage):
         planes, key = self.getPlanes(), key.toArray() if isinstance(key, Vector) else np.asarray(key, dtype=float)
         key_signs = constant(np.sign(planes @ key).astype(int).tolist(), "array<int>")
         candidates = self._usable(dataset).where(self.hashDistance(plane_signs(VECTOR, planes), key_signs) == 0)
-        compared = candidates.withColumn(distCol, cosine_distance(VECTOR, key, len(key))).drop(VECTOR)
+        distance = cosine_distance(VECTOR, constant(key.tolist(), "array<double>"), len(key))
+        compared = candidates.withColumn(distCol, distance).drop(VECTOR)
         return head(compared, [distCol, idCol], k)
 
     def approxSimilarityJoin(self, left: DataFrame, right: DataFrame, threshold: float, idCol: str) -> DataFrame:
         """``left_id, right_id, distance`` for the pairs that share a bucket and are closer than ``threshold``."""
-        members = self._two_sided(self._identified(left, idCol), self._identified(right, idCol))
+        members = self._two_sided(self.index(left, idCol), self.index(right, idCol))
         return self._close_pairs(members, threshold).toDF("left_id", "right_id", "distance")
 
     def approxSelfJoin(self, dataset: DataFrame, threshold: float, idCol: str) -> DataFrame:
         """``id_a, id_b, distance``: the same within one table, each pair once with its lower id first."""
-        members = similarity.bucket_members(self.index(dataset, idCol).selectExpr("*", "true seeks", "true offers"))
+        members = self._members(checkpoint(self.index(dataset, idCol)), seeks=True, offers=True)
         return self._close_pairs(members, threshold, unordered=True).toDF("id_a", "id_b", "distance")
 
     def approxNeighborJoin(
@@ -168,44 +170,43 @@ class HyperplaneLshModel(Model, _LshStage):
         Among equal neighbours only the lowest ids can ever rank, so the others are not compared. The result is the
         same, and a large group of equal vectors costs linear rather than quadratic time.
         """
-        eligible = first_rows(self._identified(neighbors, idCol), ["vector"], ["id"], k + skipSelf).drop("rank_no")
-        members = self._two_sided(self._identified(keys, idCol), eligible)
+        eligible = first_rows(self.index(neighbors, idCol), ["packed"], ["id"], k + skipSelf).drop("rank_no")
+        members = self._two_sided(self.index(keys, idCol), eligible)
         nearest = similarity.nearest_offers(
             members, self.getNumFeatures(), k, skipSelf, self.getOrDefault(self.tileRows)
         )
         return nearest.toDF("key_id", "neighbour_id", "distance", "rank_no")
 
     def index(self, dataset: DataFrame, idCol: str) -> DataFrame:
-        """``id, vector, codes`` for the usable vectors: the form in which a collection is stored for later matching."""
-        return self._with_codes(self._identified(dataset, idCol))
+        """The usable vectors with their buckets: the form in which a collection is stored for later matching."""
+        if not isinstance(dataset.schema[idCol].dataType, IntegralType):
+            raise TypeError(f"id column {idCol!r} must hold integers")
+        vectors = self._usable(dataset).selectExpr(f"bigint(`{idCol}`) AS id", f"{VECTOR} AS vector")
+        tables = table_slices(self.getNumHashTables(), self.getBitsPerTable())
+        return similarity.hashed(vectors, self.getPlanes(), tables)
 
     def matchIndex(self, dataset: DataFrame, index: DataFrame, threshold: float, idCol: str) -> DataFrame:
         """``new_id, stored_id, distance``: a similarity join of a few new vectors with a large stored ``index``.
 
         Stored vectors are shuffled only for the buckets that a new vector falls in.
         """
-        arrivals = similarity.bucket_members(similarity.as_seekers(self.index(dataset, idCol)))
+        arrivals = self._members(checkpoint(self.index(dataset, idCol)), seeks=True)
         visited, _ = broadcast_if_small(arrivals.select(*similarity.BUCKET_KEYS).distinct())
-        stored = similarity.bucket_members(similarity.as_offers(index)).join(visited, similarity.BUCKET_KEYS, "semi")
-        return self._close_pairs(arrivals.unionByName(stored), threshold).toDF("new_id", "stored_id", "distance")
-
-    def _close_pairs(self, members: DataFrame, threshold: float, unordered: bool = False) -> DataFrame:
-        return similarity.close_pairs(
-            members, self.getNumFeatures(), threshold, unordered, self.getOrDefault(self.tileRows)
-        )
+        stored = self._members(index, offers=True).join(visited, similarity.BUCKET_KEYS, "left_semi")
+        return self._close_pairs(arrivals.union(stored), threshold).toDF("new_id", "stored_id", "distance")
 
     def _usable(self, dataset: DataFrame) -> DataFrame:
         return self._with_vector(dataset).where(all_finite(VECTOR, self.getNumFeatures()))
 
-    def _identified(self, dataset: DataFrame, id_col: str) -> DataFrame:
-        if not isinstance(dataset.schema[id_col].dataType, IntegralType):
-            raise TypeError(f"id column {id_col!r} must hold integers")
-        return self._usable(dataset).select(F.col(id_col).cast("bigint"), VECTOR).toDF("id", "vector")
-
-    def _with_codes(self, vectors: DataFrame) -> DataFrame:
-        tables = table_slices(self.getNumHashTables(), self.getBitsPerTable())
-        return vectors.withColumn("codes", similarity.bucket_codes("vector", self.getPlanes(), tables))
+    def _members(self, hashed: DataFrame, **roles: bool) -> DataFrame:
+        return similarity.bucket_members(similarity.with_roles(hashed, **roles), self.getNumFeatures())
 
     def _two_sided(self, seekers: DataFrame, offers: DataFrame) -> DataFrame:
-        both = similarity.as_seekers(seekers).unionByName(similarity.as_offers(offers))
-        return similarity.bucket_members(self._with_codes(both))
+        """Checkpointed, because buckets are counted before they are searched."""
+        both = similarity.with_roles(seekers, seeks=True).union(similarity.with_roles(offers, offers=True))
+        return similarity.bucket_members(checkpoint(both), self.getNumFeatures())
+
+    def _close_pairs(self, members: DataFrame, threshold: float, unordered: bool = False) -> DataFrame:
+        return similarity.close_pairs(
+            members, self.getNumFeatures(), threshold, unordered, self.getOrDefault(self.tileRows)
+        )

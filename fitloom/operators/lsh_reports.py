@@ -20,10 +20,9 @@ def _codes_for_lengths(vector: str, width: int, lengths: Sequence[int], n_tables
     return bucket_codes(vector, draw_planes(n_tables * max(lengths), width, seed), tables)
 
 
-def beside_collection_key(vectors: DataFrame, collection: str, id_col: str, carried: Sequence[str]) -> DataFrame:
-    """Add ``key_id``, the lowest id of the row's collection, and that row's ``carried`` columns as key_NAME."""
-    of_key = [F.min_by(name, id_col).alias(f"key_{name}") for name in carried]
-    keys = vectors.groupBy(collection).agg(F.min(id_col).alias("key_id"), *of_key)
+def beside_collection_key(vectors: DataFrame, collection: str, id_col: str, vector: str) -> DataFrame:
+    """Add ``key_id``, the lowest id of the row's collection, and that row's vector column NAME as key_NAME."""
+    keys = vectors.groupBy(collection).agg(F.min(id_col).alias("key_id"), F.min_by(vector, id_col).alias(f"key_{vector}"))
     return lookup_join(vectors, keys, [collection])
 
 
@@ -60,15 +59,19 @@ def recall_report(
     ``vectors`` has the columns ``collection, id, vector``. Each vector is compared with its own collection's key
     only, so the exact search is linear.
     """
-    hashed = vectors.withColumn("codes", _codes_for_lengths("vector", width, lengths, n_tables, seed))
+    measures = {
+        "codes": _codes_for_lengths("vector", width, lengths, n_tables, seed),
+        "key_codes": _codes_for_lengths("key_vector", width, lengths, n_tables, seed),
+        "distance": cosine_distance("vector", "key_vector", width),
+    }
     shares_bucket = [
         " OR ".join(f"codes[{slot}] = key_codes[{slot}]" for slot in range(i * n_tables, (i + 1) * n_tables))
         for i in range(len(lengths))
     ]
     compared = checkpoint(
-        beside_collection_key(hashed, "collection", "id", ["vector", "codes"])
+        beside_collection_key(vectors, "collection", "id", "vector")
         .where("id != key_id")
-        .withColumn("distance", cosine_distance("vector", "key_vector", width))
+        .withColumns(measures)
         .selectExpr("collection", "id", "distance", f"array({', '.join(shares_bucket)}) AS is_candidate")
     )
     true_neighbours = first_rows(compared, ["collection"], ["distance", "id"], k)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName
+from fitloom.operators.frames import shuffle_partitions
 from fitloom.storage import checkpoint
 
 _BLOCK_KEYS = ["_group", "_block"]
@@ -26,7 +27,7 @@ def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     """
     group = F.struct(*keys) if keys else F.lit(0)
     ranged = df.repartitionByRange(*keys, *order).withColumns({"_group": group, "_block": F.spark_partition_id()})
-    return ranged.repartitionById(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
+    return ranged.repartitionById(shuffle_partitions(df), "_block")
 
 
 def _so_far(order: Sequence[ColumnOrName], *within: str) -> WindowSpec:
@@ -117,9 +118,8 @@ def first_rows(
     For a small ``n`` Spark itself trims each key in every input partition before the shuffle. Beyond its threshold
     the key is salted and trimmed per salt first. Either way the final ranking sees at most ``n`` rows per partition.
     """
-    conf = df.sparkSession.conf
-    if n > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*df.columns), int(conf.get("spark.sql.shuffle.partitions")))
+    if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*df.columns), shuffle_partitions(df))
         df = _ranked_up_to(df, [*keys, salt], order, n, rank_col)
     return _ranked_up_to(df, keys, order, n, rank_col)
 

@@ -1,0 +1,189 @@
+"""Running a plate detector and a text network over car photos, and training small baseline versions of both.
+
+``detect_and_read`` takes any two models. The baselines are what can be trained exactly in one pass without a deep
+learning framework: one convolution that marks plate pixels, and one hidden layer of random rectifiers that reads
+evenly spaced characters. They suit plates that stand out from their background, not street scenes.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fitloom.functions.plate_text import N_STEPS, encode_text
+from fitloom.operators import least_squares
+from fitloom.operators.crops import PLATE_HEIGHT, PLATE_WIDTH, UNIT_SQUARE, resample
+from fitloom.operators.experiments import Experiment
+from fitloom.operators.plates import PLATE_LABEL
+from fitloom.sources.photos import decode_photo
+
+# From a photo to its plates, each a score and the x, y positions that it covers.
+Detector = Callable[[np.ndarray], list[tuple[float, np.ndarray]]]
+# From a plate crop to a matrix of logits, a row per step.
+Reader = Callable[[np.ndarray], np.ndarray]
+
+_STRIDE, _PATCH = 2, 3
+_MIN_PLATE_CELLS = 20
+_EXAMPLES_PER_CLASS = 128
+_GLYPH_ROWS, _GLYPH_COLS, _N_HIDDEN = 16, 10, 384
+_TRAINING_SHIFTS = ((0, 0), (-1, -4), (1, 4))
+_MAX_CHARS = N_STEPS // 2
+_DETECTIONS = """
+    file_path string, det_no int, x_min float, y_min float, x_max float, y_max float, score double,
+    corners array<array<int>>, logits_box array<array<float>>, logits_quad array<array<float>>"""
+
+
+def detect_and_read(
+    photos: DataFrame, load_detector: Callable[[], Detector], load_reader: Callable[[], Reader]
+) -> DataFrame:
+    """The raw detections in ``photos``: box, score, four corners, and logits for the box and the straightened crop.
+
+    Each photo is decoded once and never shuffled. The models are loaded once per task.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_DETECTIONS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        detect, read = load_detector(), load_reader()
+        for batch in batches:
+            found = []
+            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+                photo = decode_photo(content.as_py())
+                for det_no, (score, covered) in enumerate([] if photo is None else detect(photo)):
+                    (left, top), (right, bottom) = covered.min(axis=0), covered.max(axis=0)
+                    box = np.array([(left, top), (right, top), (right, bottom), (left, bottom)])
+                    quad = covered[(covered @ [(1, -1, -1, 1), (1, 1, -1, -1)]).argmin(axis=0)]
+                    logits = [read(resample(photo, area, PLATE_WIDTH, PLATE_HEIGHT)).tolist() for area in (box, quad)]
+                    found.append((path, det_no, left, top, right, bottom, score, quad.astype(int).tolist(), *logits))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
+
+    detections = photos.select("file_path", "content").mapInArrow(run, _DETECTIONS)
+    return detections.selectExpr("xxhash64(file_path, det_no) det_id", "* EXCEPT (det_no)", f"{PLATE_LABEL} label_no")
+
+
+def _grey(pixels: np.ndarray) -> np.ndarray:
+    return pixels.sum(axis=2, dtype=np.float32) / (255 * pixels.shape[2])
+
+
+def _patches(pixels: np.ndarray) -> np.ndarray:
+    """The grey neighbourhood of every pixel."""
+    return sliding_window_view(np.pad(_grey(pixels), _PATCH // 2, "edge"), (_PATCH, _PATCH))
+
+
+def _blobs(cells: np.ndarray) -> Iterator[np.ndarray]:
+    """Split marked x, y cells wherever a whole row or column between them is unmarked."""
+    for axis in (0, 1):
+        cells = cells[np.argsort(cells[:, axis], kind="stable")]
+        parts = np.split(cells, np.flatnonzero(np.diff(cells[:, axis]) > 1) + 1)
+        if len(parts) > 1:
+            yield from (blob for part in parts for blob in _blobs(part))
+            return
+    if len(cells) >= _MIN_PLATE_CELLS:
+        yield cells
+
+
+def baseline_detector(weights: np.ndarray, bias: np.ndarray) -> Detector:
+    """Finds blobs whose response exceeds a half on a thinned photo, then outlines each at full resolution."""
+    kernel = weights.reshape(_PATCH, _PATCH).astype(np.float32)
+
+    def marked(pixels: np.ndarray) -> tuple[float, np.ndarray]:
+        patches = _patches(pixels)
+        response = np.full(patches.shape[:2], bias.item(), np.float32)
+        for (row, col), weight in np.ndenumerate(kernel):
+            response += weight * patches[..., row, col]
+        rows, cols = np.divmod(np.flatnonzero(response > 0.5), response.shape[1])
+        return min(float(response.max()), 1.0), np.column_stack([cols, rows])
+
+    def detect(photo: np.ndarray) -> list[tuple[float, np.ndarray]]:
+        plates = []
+        for blob in _blobs(marked(photo[::_STRIDE, ::_STRIDE])[1]):
+            start, stop = np.maximum(blob.min(axis=0) - 1, 0) * _STRIDE, (blob.max(axis=0) + 2) * _STRIDE
+            score, pixels = marked(photo[start[1] : stop[1], start[0] : stop[0]])
+            if len(pixels):
+                plates.append((score, (pixels[:, None] + start + UNIT_SQUARE).reshape(-1, 2)))
+        return plates
+
+    return detect
+
+
+def _detector_examples(targets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Per photo, equally many cells drawn from its masks and from anywhere, since plates cover a tiny share of it."""
+    inputs, labels = [np.empty((0, _PATCH, _PATCH))], [np.empty(0)]
+    for target in targets.to_pylist():
+        if (photo := decode_photo(target["content"])) is None:
+            continue
+        mask = np.zeros(photo.shape[:2], bool)
+        for run in target["runs"]:
+            mask[run["y"] : run["y"] + 1, run["x_from"] : run["x_to"]] = True
+        photo, mask = photo[::_STRIDE, ::_STRIDE], mask[::_STRIDE, ::_STRIDE]
+        rng = np.random.default_rng(abs(target["mark_id"]))
+        inside = rng.permutation(np.flatnonzero(mask))[:_EXAMPLES_PER_CLASS]
+        cells = np.divmod(np.r_[inside, rng.integers(mask.size, size=_EXAMPLES_PER_CLASS)], mask.shape[1])
+        inputs.append(_patches(photo)[cells])
+        labels.append(mask[cells])
+    return np.concatenate(inputs).reshape(-1, _PATCH**2), np.concatenate(labels)[:, None]
+
+
+def train_detector(targets: DataFrame, experiment: Experiment, schedule: least_squares.Schedule) -> bool:
+    """Train on detector targets that also have ``split_name`` and their photo's ``content``."""
+    rows = targets.selectExpr("split_name", "mark_id", "content", "flatten(masks) AS runs")
+    return least_squares.train(rows, least_squares.Task(_PATCH**2, 1, _detector_examples), experiment, schedule)
+
+
+def _bands(crop: np.ndarray) -> np.ndarray:
+    """The crop as a few grey rows of full width, with its contrast normalised."""
+    bands = _grey(crop).reshape(_GLYPH_ROWS, -1, PLATE_WIDTH).mean(axis=1)
+    return (bands - bands.mean()) / (bands.std() + 1e-3)
+
+
+def _hidden_layer() -> np.ndarray:
+    """Fixed random weights. The legacy generator is used because its stream never changes between numpy versions."""
+    n_inputs = _GLYPH_ROWS * _GLYPH_COLS
+    return np.random.RandomState(0).normal(0, 1 / np.sqrt(n_inputs), (n_inputs, _N_HIDDEN))
+
+
+def _glyphs(bands: np.ndarray, n_chars: int, hidden_layer: np.ndarray) -> np.ndarray:
+    """The hidden layer's response to each of ``n_chars`` equally wide characters."""
+    edges = np.linspace(0, PLATE_WIDTH, n_chars * _GLYPH_COLS + 1).astype(int)
+    coarse = np.add.reduceat(bands, edges[:-1], axis=1) / np.diff(edges)
+    return np.maximum(coarse.T.reshape(n_chars, -1) @ hidden_layer, 0)
+
+
+def baseline_reader(weights: np.ndarray, bias: np.ndarray) -> Reader:
+    """Tries every text length and keeps the one it is surest of. The steps between the characters are blank."""
+    hidden_layer = _hidden_layer()
+
+    def read(crop: np.ndarray) -> np.ndarray:
+        bands = _bands(crop)
+        tries = (_glyphs(bands, n_chars, hidden_layer) @ weights + bias for n_chars in range(1, _MAX_CHARS + 1))
+        scores = max(tries, key=lambda tried: (2 * tried.max(axis=1) - np.square(tried).sum(axis=1)).mean())
+        logits = np.eye(len(bias))[[0] * N_STEPS]
+        logits[((np.arange(len(scores)) + 0.5) * N_STEPS / len(scores)).astype(int)] = scores
+        return logits
+
+    return read
+
+
+def _reader_examples(crops: pa.RecordBatch, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every crop is also shown slightly shifted, since a detected outline is never exactly the annotated one."""
+    hidden_layer, inputs, labels = _hidden_layer(), [], []
+    for crop in crops.to_pylist():
+        bands = _bands(decode_photo(crop["content"]))
+        for shift in _TRAINING_SHIFTS:
+            inputs.append(_glyphs(np.roll(bands, shift, axis=(0, 1)), len(crop["seq"]), hidden_layer))
+            labels += crop["seq"]
+    return np.vstack(inputs), np.eye(n_classes)[labels]
+
+
+def train_reader(crops: DataFrame, alphabet: str, experiment: Experiment, schedule: least_squares.Schedule) -> bool:
+    """Train on straightened crops with ``split_name`` and ``text``, where the text fits the alphabet and the steps."""
+    rows = crops.select("split_name", "content", encode_text("text", alphabet).alias("seq")).where(
+        f"content IS NOT NULL AND array_min(seq) > 0 AND array_size(seq) <= {_MAX_CHARS}"
+    )
+    n_classes = len(alphabet) + 1
+    task = least_squares.Task(_N_HIDDEN, n_classes, partial(_reader_examples, n_classes=n_classes))
+    return least_squares.train(rows, task, experiment, schedule)

@@ -25,9 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.arrays import to_lists, to_matrix
 from fitloom.functions.columns import expressions
 from fitloom.functions.numeric import is_finite
-from fitloom.operators.arrays import to_lists, to_matrix
 from fitloom.operators.joins import split_by_size
 from fitloom.operators.ordering import number_rows
 from fitloom.operators.state_index import StateIndex

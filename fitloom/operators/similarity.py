@@ -1,61 +1,77 @@
 """Exact cosine comparisons among vectors that share a hash bucket.
 
-The input has one row per vector: ``id``, ``vector``, its bucket ``codes`` (one per hash table), and whether it
-``seeks`` partners and ``offers`` itself as one. Candidate pairs never become rows. The vectors of a bucket meet in one
-matrix product, and only the pairs that qualify leave the task.
+Vectors take part as ``id, codes, packed`` (see ``hashed``), with flags for whether each ``seeks`` partners and
+``offers`` itself as one. Candidate pairs never become rows. The vectors of a bucket meet in a matrix product, and only
+the pairs that qualify leave the task.
 
 A crowded bucket is cut into tiles of about ``tile_rows`` seekers by ``tile_rows`` offers. Every pair of the bucket
 falls in exactly one tile, so no task grows with the bucket and no candidate is lost. A pair that collides in several
 tables is reported by the first, which spares a shuffle to remove repeats.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.arrays import pack_rows, to_lists, to_matrix, unpack_rows
 from fitloom.functions.columns import ColumnOrName, expressions
-from fitloom.functions.vectors import DISTANCE_DECIMALS
-from fitloom.operators.arrays import to_lists, to_matrix
+from fitloom.functions.vectors import DISTANCE_DECIMALS, rounded_distances, unit_rows
 from fitloom.operators.joins import broadcast_if_small
 from fitloom.operators.ordering import first_rows
 
+HASHED_SCHEMA = "id bigint, codes array<bigint>, packed binary"
 BUCKET_KEYS = ["table_no", "code"]
 TILE_ROWS = 4096
 MAX_BITS_PER_TABLE = 39
-_SEEKERS_PER_PRODUCT = 256
-_ROUNDING_SLACK = 2 * 10.0**-DISTANCE_DECIMALS
+# Cosines computed at a time: few enough to stay in the processor's cache.
+_COSINES_PER_PRODUCT = 1 << 16
+
+# Positions of seekers and of offers within a tile, and the distances between them.
+Found = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _codes(vectors: np.ndarray, planes: np.ndarray, tables: Sequence[slice]) -> np.ndarray:
+    products = vectors @ planes.T
+    digits = (products >= 0).astype(np.int8) + (products > 0)
+    places = 3 ** np.arange(MAX_BITS_PER_TABLE, dtype=np.int64)
+    return np.column_stack([digits[:, table] @ places[: table.stop - table.start] for table in tables])
 
 
 def bucket_codes(vector: ColumnOrName, planes: np.ndarray, tables: Sequence[slice]) -> Column:
     """For a finite vector, one integer per table: its signs against that slice of the planes, read in base 3."""
-    if any(table.stop - table.start > MAX_BITS_PER_TABLE for table in tables):
-        raise ValueError(f"a hash table can have at most {MAX_BITS_PER_TABLE} planes")
 
     @F.arrow_udf("array<bigint>")
     def codes(vectors: pa.Array) -> pa.Array:
-        products = to_matrix(vectors, planes.shape[1]) @ planes.T
-        digits = (products >= 0).astype(np.int8) + (products > 0)
-        places = 3 ** np.arange(MAX_BITS_PER_TABLE, dtype=np.int64)
-        return to_lists(np.column_stack([digits[:, table] @ places[: table.stop - table.start] for table in tables]))
+        return to_lists(_codes(to_matrix(vectors, planes.shape[1]), planes, tables))
 
     return codes(vector)
 
 
-def as_seekers(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("*", "true AS seeks", "false AS offers")
+def hashed(vectors: DataFrame, planes: np.ndarray, tables: Sequence[slice]) -> DataFrame:
+    """Finite ``id, vector`` rows as ``id, codes, packed``; the last is the unit vector and then the codes, as bytes."""
+
+    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = to_matrix(batch["vector"], planes.shape[1])
+            codes = _codes(matrix, planes, tables)
+            packed = pack_rows(np.hstack([(unit_rows(matrix) + 0.0).view(np.int64), codes]))
+            yield pa.record_batch({"id": batch["id"], "codes": to_lists(codes), "packed": packed})
 
+    return vectors.mapInArrow(hash_batches, HASHED_SCHEMA)
 
-def as_offers(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("*", "false AS seeks", "true AS offers")
 
+def with_roles(vectors: DataFrame, seeks: bool = False, offers: bool = False) -> DataFrame:
+    return vectors.selectExpr("*", f"{seeks} AS seeks", f"{offers} AS offers")
 
-def bucket_members(hashed: DataFrame) -> DataFrame:
-    """One row per vector and hash table, with the vector's codes in the earlier tables."""
-    members = hashed.selectExpr("*", "posexplode_outer(codes) AS (table_no, code)")
-    return members.withColumn("earlier_codes", F.expr("slice(codes, 1, table_no)")).drop("codes")
+
+def bucket_members(vectors: DataFrame, width: int) -> DataFrame:
+    """One row per vector and hash table. ``packed`` keeps only the codes of the earlier tables."""
+    return vectors.selectExpr("*", "posexplode(codes) AS (table_no, code)").selectExpr(
+        *BUCKET_KEYS, "id", "seeks", "offers", f"substring(packed, 1, 8 * ({width} + table_no)) AS packed"
+    )
 
 
 def close_pairs(
@@ -66,32 +82,44 @@ def close_pairs(
     With ``unordered`` every vector both seeks and offers, and a pair comes with its lower id first.
     """
     if max_distance <= 1:
-        members = members.where("array_max(vector) > 0 OR array_min(vector) < 0")
-    floor = 1 - max_distance - _ROUNDING_SLACK
+        members = members.where(f"NOT startswith(packed, unhex(repeat('00', {8 * width})))")
+    floor = 1 - max_distance - 10.0**-DISTANCE_DECIMALS
 
-    def shortlist(cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.nonzero(cosines >= floor)
+    def search(tile: _Tile) -> Found:
+        only_ascending = unordered and tile.is_diagonal
+        for seekers, offers, cosines in tile.cosines(only_ascending):
+            cells = np.flatnonzero(cosines >= floor)
+            a, b = seekers[cells // len(offers)], offers[cells % len(offers)]
+            distances = rounded_distances(cosines.ravel()[cells])
+            keep = (distances < max_distance) & ((a < b) | (not only_ascending))
+            a, b = (np.minimum(a, b), np.maximum(a, b)) if unordered else (a, b)
+            yield a[keep], b[keep], distances[keep]
 
-    pairs = _compare(members, width, shortlist, tile_rows, unordered, skip_self=unordered)
-    return pairs.where(F.col("distance") < max_distance)
+    tiles = _tiles(members, tile_rows)
+    return _search_tiles(tiles.where("tile_row <= tile_col") if unordered else tiles, width, search)
 
 
 def nearest_offers(members: DataFrame, width: int, k: int, skip_self: bool, tile_rows: int = TILE_ROWS) -> DataFrame:
     """``seeker_id, offer_id, distance, rank_no``: each seeker's ``k`` nearest bucket mates, lower id on ties."""
+    steps_per_unit = 10.0**DISTANCE_DECIMALS
 
-    def shortlist(cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        kth = -min(k, cosines.shape[1])
-        floor = np.partition(cosines, kth, axis=1)[:, [kth]] - _ROUNDING_SLACK
-        seekers, offers = np.nonzero(cosines >= floor)
-        by_distance = np.lexsort((offers, _distances(cosines[seekers, offers]), seekers))
-        among_first = np.arange(len(seekers)) - np.searchsorted(seekers, seekers) < k
-        return seekers[among_first], offers[by_distance][among_first]
+    def search(tile: _Tile) -> Found:
+        for seekers, offers, ranks in tile.cosines():
+            # One exact number per pair orders by rounded distance and then by id, so ties cost nothing extra.
+            np.subtract(1, ranks, out=ranks)
+            np.rint(np.multiply(ranks, steps_per_unit, out=ranks), out=ranks)
+            np.add(np.multiply(ranks, len(offers), out=ranks), np.arange(len(offers), dtype=float), out=ranks)
+            n_kept = min(k + skip_self, len(offers))
+            ranks.partition(n_kept - 1, axis=1)
+            steps, columns = np.divmod(ranks[:, :n_kept].ravel().astype(np.int64), len(offers))
+            yield seekers.repeat(n_kept), offers[columns], steps / steps_per_unit
 
-    pairs = _compare(members, width, shortlist, tile_rows, unordered=False, skip_self=skip_self)
-    return first_rows(pairs, ["seeker_id"], ["distance", "offer_id"], k)
+    pairs = _search_tiles(_tiles(members, tile_rows), width, search)
+    others = pairs.where("seeker_id != offer_id") if skip_self else pairs
+    return first_rows(others, ["seeker_id"], ["distance", "offer_id"], k)
 
 
-def _tiles(members: DataFrame, tile_rows: int, unordered: bool) -> DataFrame:
+def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     """Send each seeker to one row of its bucket's tiles and each offer to one column."""
     crowded, none_crowded = broadcast_if_small(
         members.groupBy(*BUCKET_KEYS)
@@ -107,7 +135,7 @@ def _tiles(members: DataFrame, tile_rows: int, unordered: bool) -> DataFrame:
         return members.selectExpr("*", "0 AS tile_row", "0 AS tile_col")
 
     n_rows, n_cols = "greatest(n_tile_rows, 1)", "greatest(n_tile_cols, 1)"
-    tiles = (
+    return (
         members.join(crowded, BUCKET_KEYS, "left")
         .selectExpr("*", f"int(pmod(hash(id), {n_rows})) AS own_row", f"int(pmod(hash(id), {n_cols})) AS own_col")
         .selectExpr(
@@ -122,56 +150,40 @@ def _tiles(members: DataFrame, tile_rows: int, unordered: bool) -> DataFrame:
         )
         .select(*members.columns, "tile_row", "tile_col")
     )
-    return tiles.where("tile_row <= tile_col") if unordered else tiles
-
 
-def _distances(cosines: np.ndarray) -> np.ndarray:
-    return np.abs(np.round(1 - cosines, DISTANCE_DECIMALS))
 
+class _Tile:
+    """The members of one tile as arrays in id order, so that comparing positions compares ids."""
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Zero vectors stay zero, which puts them at distance 1 from everything."""
-    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(norms > 0, norms, 1.0)
-
-
-def _compare(
-    members: DataFrame,
-    width: int,
-    shortlist: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
-    tile_rows: int,
-    unordered: bool,
-    skip_self: bool,
-) -> DataFrame:
-    """Compare within each tile. ``shortlist`` picks cells of a seekers × offers cosine matrix sorted by id."""
-
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        ids, units = tile["id"].to_numpy(), _unit_rows(to_matrix(tile["vector"], width))
-        earlier = tile["earlier_codes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    def __init__(self, members: pa.Table, width: int) -> None:
+        ids = members["id"].to_numpy()
         by_id = np.argsort(ids)
-        seekers, offers = (by_id[tile[role].to_numpy()[by_id]] for role in ("seeks", "offers"))
-        offered, offered_ids = units[offers].T, ids[offers]
-        sees_both_orders = unordered and tile["tile_row"][0] == tile["tile_col"][0]
-
-        found = [(ids[:0], ids[:0], np.empty(0))]
-        for start in range(0, len(seekers) if len(offers) else 0, _SEEKERS_PER_PRODUCT):
-            some = seekers[start : start + _SEEKERS_PER_PRODUCT]
-            cosines = units[some] @ offered
-            if skip_self:
-                cosines[ids[some, None] == offered_ids] = -np.inf
-            rows, cols = shortlist(cosines)
-            a, b, cosine = some[rows], offers[cols], cosines[rows, cols]
-            keep = np.isfinite(cosine) & (earlier[a] != earlier[b]).all(axis=1)
-            if sees_both_orders:
-                keep &= ids[a] < ids[b]
-            found.append((ids[a[keep]], ids[b[keep]], _distances(cosine[keep])))
-        seeker_ids, offer_ids, distances = map(np.concatenate, zip(*found))
-        if unordered:
-            seeker_ids, offer_ids = np.minimum(seeker_ids, offer_ids), np.maximum(seeker_ids, offer_ids)
-        return pa.table({"seeker_id": seeker_ids, "offer_id": offer_ids, "distance": distances})
-
-    return (
-        _tiles(members, tile_rows, unordered)
-        .groupBy(*BUCKET_KEYS, "tile_row", "tile_col")
-        .applyInArrow(compare_tile, "seeker_id bigint, offer_id bigint, distance double")
-    )
+        packed = unpack_rows(members["packed"], np.int64)[by_id]
+        self.ids, self.units, self.earlier_codes = ids[by_id], packed.view(np.float64)[:, :width], packed[:, width:]
+        self.seekers, self.offers = (np.flatnonzero(members[role].to_numpy()[by_id]) for role in ("seeks", "offers"))
+        self.is_diagonal = members["tile_row"][0] == members["tile_col"][0]
+
+    def cosines(self, upper_half: bool = False) -> Found:
+        """The cosines of seekers × offers, a few seekers at a time, each in the memory of the one before."""
+        if len(self.offers) == 0:
+            return
+        offered, step = self.units[self.offers], max(_COSINES_PER_PRODUCT // len(self.offers), 1)
+        memory = np.empty(min(step, len(self.seekers)) * len(self.offers))
+        for start in range(0, len(self.seekers), step):
+            first = start if upper_half else 0
+            seekers, offers = self.seekers[start : start + step], self.offers[first:]
+            out = memory[: len(seekers) * len(offers)].reshape(len(seekers), len(offers))
+            yield seekers, offers, np.matmul(self.units[seekers], offered[first:].T, out=out)
+
+
+def _search_tiles(tiles: DataFrame, width: int, search: Callable[[_Tile], Found]) -> DataFrame:
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = _Tile(pa.Table.from_batches(batches), width)
+        for a, b, distances in search(tile):
+            meet_first_here = (tile.earlier_codes[a] != tile.earlier_codes[b]).all(axis=1)
+            if meet_first_here.any():
+                columns = (tile.ids[a[meet_first_here]], tile.ids[b[meet_first_here]], distances[meet_first_here])
+                yield pa.record_batch(list(columns), names=["seeker_id", "offer_id", "distance"])
+
+    by_tile = tiles.groupBy(*BUCKET_KEYS, "tile_row", "tile_col")
+    return by_tile.applyInArrow(search_tile, "seeker_id bigint, offer_id bigint, distance double")

@@ -17,12 +17,12 @@ MEMORY_KEYS = ["run_id", "player"]
 
 
 def _has_scores() -> Column:
-    return all_finite("net_scores", F.expr("n_rows * n_cols"))
+    return all_finite("net_scores", "n_rows * n_cols")
 
 
 def dueling_values(moves: DataFrame) -> DataFrame:
     """``game_id, move_no, cell, q, is_best`` for every move that has a state value and all its advantages."""
-    scored = moves.where(F.isnotnull("net_value") & is_finite("net_value") & _has_scores())
+    scored = moves.where(is_finite("net_value") & _has_scores())
     distinct = scored.select("game_id", "move_no", "net_value", "net_scores").dropDuplicates(["game_id", "move_no"])
     return (
         evaluate_once(

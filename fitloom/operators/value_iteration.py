@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.arrays import run_starts
 from fitloom.functions.columns import expressions
-from fitloom.operators.arrays import run_starts
 from fitloom.operators.joins import lookup_join, split_by_size
 from fitloom.operators.state_index import StateIndex
 from fitloom.storage import checkpoint, run_folder, save_table

@@ -1,0 +1,209 @@
+"""Value networks for board games, trained from replayed transitions.
+
+Every board, player and architecture has its own network: the one-hot planes, one hidden layer of rectifiers, and an
+output per cell. A dueling network (Wang et al., ICML 2016) has a further output for the value of the position.
+
+Transitions are dealt at random into shards of bounded size. In an epoch every shard trains a copy of its network
+against targets from the epoch's starting weights, and Spark averages the copies (McMahan et al., AISTATS 2017).
+Transitions are shuffled once, and weights stay in tables throughout.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.boards import FREE_MARK, O_MARK, X_MARK
+from fitloom.functions.columns import expressions
+from fitloom.functions.draws import shuffle_key
+from fitloom.operators.board_games import BOARD_KEYS
+from fitloom.operators.frames import shuffle_partitions
+from fitloom.operators.joins import broadcast_if_small, lookup_join
+from fitloom.operators.temporal_difference import REWARD_SCALE
+from fitloom.storage import checkpoint
+
+POOL_KEYS = [*BOARD_KEYS, "player"]
+NETWORK_KEYS = [*POOL_KEYS, "architecture"]
+_MAX_BROADCAST_NETWORKS = 1000
+_PLANE_MARKS = np.frombuffer((X_MARK + O_MARK + FREE_MARK).encode(), np.uint8)
+
+
+@dataclass(frozen=True)
+class Settings:
+    epochs: int = 4
+    hidden_size: int = 64
+    batch_size: int = 128
+    learning_rate: float = 1e-3
+    gamma: float = 1.0
+    shard_rows: int = 20_000
+    seed: int = 0
+
+
+def replay_shards(transitions: DataFrame, settings: Settings) -> DataFrame:
+    """Pack own transitions, apart by ``held_out``, into rows that each hold a shuffled shard as lists."""
+    group = [*POOL_KEYS, "held_out"]
+    fields = ["state_key", "action_no", "reward", "next_state_key", "done"]
+    draw = shuffle_key(settings.seed, "replay", "game_id", "move_no").alias("draw")
+    rows = checkpoint(transitions.where("action_no IS NOT NULL").select(*group, *fields, draw))
+    sizes = rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {settings.shard_rows}) AS n_shards"))
+    shards = (
+        lookup_join(rows, sizes, group)
+        .withColumn("shard_no", F.expr("pmod(draw, n_shards)"))
+        .repartition(shuffle_partitions(rows), *group, "shard_no")
+        .groupBy(*group, "shard_no")
+        .agg(F.expr(f"sort_array(collect_list(struct(draw, {', '.join(fields)}))) AS shard"))
+    )
+    return checkpoint(
+        shards.selectExpr(
+            *group,
+            "binary(concat_ws('', shard.state_key)) AS boards",
+            "binary(concat_ws('', shard.next_state_key)) AS next_boards",
+            "shard.action_no AS actions",
+            "shard.reward AS rewards",
+            "shard.done AS done",
+        )
+    )
+
+
+def train(shards: DataFrame, settings: Settings) -> DataFrame:
+    """The ``weights`` of every network after each epoch, with the transitions it saw and their mean error."""
+
+    def train_copy(network: Network, shard: _Shard) -> np.ndarray:
+        return np.r_[network.fit(shard, settings), network.weights]
+
+    training = shards.where("NOT held_out")
+    pairs = training.selectExpr("*", "explode(array('plain', 'dueling')) architecture", "NULL::array<double> weights")
+    epochs = []
+    for epoch_no in range(settings.epochs):
+        if epochs:
+            pairs = _beside(training, epochs[-1].select(*NETWORK_KEYS, "weights"))
+        networks = checkpoint(
+            _per_shard(pairs, NETWORK_KEYS, settings, train_copy)
+            .selectExpr(*NETWORK_KEYS, "n", "posexplode(result)")
+            .groupBy(*NETWORK_KEYS, "pos")
+            .agg(*expressions("sum(n) AS n", "sum(n * col) / sum(n) AS mean"))
+            .groupBy(*NETWORK_KEYS)
+            .agg(*expressions("max(n) AS n_trained", "sort_array(collect_list(struct(pos, mean))).mean AS means"))
+            .selectExpr(
+                *NETWORK_KEYS,
+                f"{epoch_no} AS epoch_no",
+                "n_trained",
+                "means[0] AS train_mae",
+                "slice(means, 2, array_size(means) - 1) AS weights",
+            )
+        )
+        epochs.append(networks)
+    return reduce(DataFrame.union, epochs)
+
+
+def evaluate(networks: DataFrame, shards: DataFrame, settings: Settings) -> DataFrame:
+    """Judge every saved epoch on the held-out transitions, all in one pass.
+
+    ``test_mae`` is the temporal-difference error, ``legal_share`` how often the greedy cell is free, and
+    ``win_share`` how often the best free cell is the logged one in positions where that move won.
+    """
+
+    def judge(network: Network, shard: _Shard) -> np.ndarray:
+        values, rows = network.forward(shard.planes)[1], np.arange(len(shard.actions))
+        free, won = shard.planes[:, -values.shape[1] :], shard.rewards > 0
+        error = np.abs(values[rows, shard.actions] - network.targets(shard, settings.gamma)).sum()
+        wins_found = won & (np.where(free, values, -np.inf).argmax(axis=1) == shard.actions)
+        return np.array([error, free[rows, values.argmax(axis=1)].sum(), won.sum(), wins_found.sum()])
+
+    epoch = [*NETWORK_KEYS, "epoch_no"]
+    scores = (
+        _per_shard(_beside(shards.where("held_out"), networks), epoch, settings, judge)
+        .groupBy(*epoch)
+        .agg(
+            *expressions(
+                "sum(n) AS n_tested",
+                "sum(result[0]) / sum(n) AS test_mae",
+                "sum(result[1]) / sum(n) AS legal_share",
+                "try_divide(sum(result[3]), sum(result[2])) AS win_share",
+            )
+        )
+    )
+    return networks.drop("weights").join(scores, epoch, "left").fillna({"n_tested": 0})
+
+
+def _beside(shards: DataFrame, networks: DataFrame) -> DataFrame:
+    """Each shard with each network of its pool. While the networks are few, the shards stay where they are."""
+    return shards.join(broadcast_if_small(networks, _MAX_BROADCAST_NETWORKS)[0], POOL_KEYS)
+
+
+class _Shard:
+    """One packed row as arrays."""
+
+    def __init__(self, row: dict[str, pa.Scalar]) -> None:
+        self.actions, rewards, self.done = (np.asarray(row[name].values) for name in ("actions", "rewards", "done"))
+        self.rewards = rewards / REWARD_SCALE
+        self.planes, self.next_planes = (self._planes(row[name].as_py()) for name in ("boards", "next_boards"))
+
+    def _planes(self, keys: bytes) -> np.ndarray:
+        marks = np.frombuffer(keys, np.uint8).reshape(len(self.actions), 1, -1)
+        return (marks == _PLANE_MARKS[:, None]).reshape(len(marks), -1)
+
+
+class Network:
+    """The layers are views of the flat ``weights``. Without weights it starts from the seed, with all values at 0."""
+
+    def __init__(self, n_cells: int, dueling: bool, weights: np.ndarray | None, settings: Settings) -> None:
+        # Fixed last step from outputs to action values: value + advantage - mean advantage, or the outputs as they are.
+        self.combine = np.vstack([np.eye(n_cells) - 1 / n_cells, np.ones(n_cells)]) if dueling else np.eye(n_cells)
+        n_first = len(_PLANE_MARKS) * n_cells * settings.hidden_size
+        if weights is None:
+            first = np.random.default_rng(settings.seed).normal(0, 0.25 / np.sqrt(n_cells), n_first)
+            weights = np.r_[first, np.zeros(settings.hidden_size * len(self.combine))]
+        self.weights = np.array(weights)
+        self.first = self.weights[:n_first].reshape(-1, settings.hidden_size)
+        self.second = self.weights[n_first:].reshape(settings.hidden_size, -1)
+
+    def forward(self, planes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer and the action values. The planes sum to a constant, so they supply the biases."""
+        hidden = np.maximum(planes @ self.first, 0)
+        return hidden, hidden @ (self.second @ self.combine)
+
+    def targets(self, shard: _Shard, gamma: float) -> np.ndarray:
+        return shard.rewards + gamma * ~shard.done * self.forward(shard.next_planes)[1].max(axis=1)
+
+    def gradient(self, planes: np.ndarray, actions: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The errors, and the gradient of half their mean square."""
+        hidden, values = self.forward(planes)
+        errors = values[np.arange(len(actions)), actions] - targets
+        by_output = self.combine.T[actions] * (errors / len(errors))[:, None]
+        by_hidden = by_output @ self.second.T * (hidden > 0)
+        return errors, np.concatenate([(planes.T @ by_hidden).ravel(), (hidden.T @ by_output).ravel()])
+
+    def fit(self, shard: _Shard, settings: Settings) -> float:
+        """One pass of Adam (Kingma and Ba, 2015) over the shard; returns the mean absolute error met on the way."""
+        targets, mean, square, total_error = self.targets(shard, settings.gamma), 0.0, 0.0, 0.0
+        for step, start in enumerate(range(0, len(targets), settings.batch_size), 1):
+            batch = slice(start, start + settings.batch_size)
+            errors, gradient = self.gradient(shard.planes[batch].astype(float), shard.actions[batch], targets[batch])
+            mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+            rate = settings.learning_rate * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            self.weights -= rate * mean / (np.sqrt(square) + 1e-8)
+            total_error += np.abs(errors).sum()
+        return total_error / len(targets)
+
+
+def _per_shard(
+    pairs: DataFrame, keys: list[str], settings: Settings, work: Callable[[Network, _Shard], np.ndarray]
+) -> DataFrame:
+    """For rows that pair a shard with a network: the keys, the shard's size ``n`` and the ``result`` of ``work``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch[name][i] for name in batch.schema.names}
+                shard, n_cells = _Shard(row), row["n_rows"].as_py() * row["n_cols"].as_py()
+                weights = row["weights"].values if row["weights"].is_valid else None
+                result = work(Network(n_cells, row["architecture"].as_py() == "dueling", weights, settings), shard)
+                outputs = {"n": [len(shard.actions)], "result": [result]}
+                yield pa.record_batch({name: batch[name][i : i + 1] for name in keys} | outputs)
+
+    return pairs.mapInArrow(run, pairs.selectExpr(*keys, "0L AS n", "weights AS result").schema)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.boards import FREE_MARK, count_marks
-from fitloom.operators import board_games, temporal_difference, value_iteration
+from fitloom.operators import board_games, temporal_difference, value_iteration, value_networks
 from fitloom.operators.board_games import BOARD_KEYS
 from fitloom.operators.episodes import REPLAY_CAPACITY
 from fitloom.operators.q_learning import SLICE_ROWS, QLearning, single_setting
@@ -115,3 +115,22 @@ def td_minibatch_loss(
     """Fill each network player's replay memory from self-play, draw a batch from it and measure the mean error."""
     errors = temporal_difference.td_errors(_moves(spark, data_dir).where(SELF_PLAY))
     return temporal_difference.minibatch_loss(errors, capacity, batch_size, seed)
+
+
+def board_network_training(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    epochs: int = value_networks.Settings.epochs,
+    learning_rate: float = value_networks.Settings.learning_rate,
+    shard_rows: int = value_networks.Settings.shard_rows,
+) -> DataFrame:
+    """Train plain and dueling value networks for both players on self-play, and judge every epoch on the test games.
+
+    The weights of every network and epoch are saved.
+    """
+    settings = value_networks.Settings(epochs=epochs, learning_rate=learning_rate, shard_rows=shard_rows)
+    transitions = board_games.own_transitions(_games(spark, data_dir)).withColumn("held_out", F.expr(TESTS))
+    shards = value_networks.replay_shards(transitions, settings)
+    networks = save_table(value_networks.train(shards, settings), f"{run_folder(spark, 'networks', out_dir)}/networks")
+    return value_networks.evaluate(networks, shards, settings)

@@ -73,8 +73,9 @@ def vector_key_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's exact distance and hash distance to its key, the vector with the lowest id in its collection."""
     vectors = _usable_vectors(spark, data_dir)
     model = _one_bit_model(vectors)
-    paired = lsh_reports.beside_collection_key(model.transform(vectors), "dataset_id", "vec_id", ["features", "hashes"])
-    return paired.select(
+    paired = lsh_reports.beside_collection_key(vectors, "dataset_id", "vec_id", "features")
+    key_columns = {model.inputCol: "key_features", model.outputCol: "key_hashes"}
+    return model.transform(model.transform(paired), key_columns).select(
         "vec_id",
         "key_id",
         cosine_distance("features", "key_features", N_FEATURES).alias("distance"),

@@ -12,6 +12,7 @@ from fitloom.functions.points import CROP_SIZE, N_POINTS
 from fitloom.operators import geometry, images, inference, landmark_model, landmarks
 from fitloom.operators.experiments import Experiment
 from fitloom.operators.frames import spread
+from fitloom.operators.least_squares import Schedule
 from fitloom.operators.ordering import first_rows
 from fitloom.operators.sampling import BATCH_SIZE, sample_per_key, split_name
 from fitloom.sources import landmark_files
@@ -218,9 +219,9 @@ def landmark_model_training(
     data_dir: str,
     out_dir: str | None = None,
     name: str = "baseline",
-    epochs: int = 4,
-    learning_rate: float = 1.0,
-    rate_growth: float = 10.0,
+    epochs: int = Schedule.epochs,
+    learning_rate: float = Schedule.learning_rate,
+    rate_growth: float = Schedule.rate_growth,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Train the experiment ``name``, reload its best checkpoint, predict the test faces and write the submission.
@@ -232,7 +233,7 @@ def landmark_model_training(
     samples = landmarks.annotated_faces(_split_annotations(spark, data_dir), photos)
     validation = samples.where("split_name = 'val'").select("line_no", "file_name", "pixels")
 
-    if landmark_model.train(samples, experiment, epochs, learning_rate, rate_growth):
+    if landmark_model.train(samples, experiment, Schedule(epochs, learning_rate, rate_growth)):
         load_model = partial(inference.linear_model, **experiment.best_weights())
         test_photos = photos.where(F.col("file_path").startswith(PHOTO_FOLDERS[landmark_files.REQUESTS]))
         _submit(_lines(spark, data_dir), _predicted_photos(test_photos, load_model, batch_size), experiment.folder)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fitloom import storage
-from fitloom.operators.lsh import INDEX_SCHEMA, HyperplaneLshModel
+from fitloom.operators.lsh import HyperplaneLshModel
 from fitloom.operators.regression import GradientRegressionModel
+from fitloom.operators.similarity import HASHED_SCHEMA
 from fitloom.streaming.runner import StreamJob
 from fitloom.streaming.sinks import BatchTable
 
@@ -37,7 +38,7 @@ class MatchingStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model_folder: str, index_path: str, threshold: float) -> None:
         super().__init__(spark, folder)
         self.model = HyperplaneLshModel.loadLatest(model_folder)
-        self.index = spark.read.schema(INDEX_SCHEMA).parquet(index_path)
+        self.index = spark.read.schema(HASHED_SCHEMA).parquet(index_path)
         self.threshold = threshold
         self.matches = BatchTable(spark, f"{folder}/matches", "new_id bigint, stored_id bigint, distance double")
 

@@ -74,9 +74,9 @@ def test_given_planes_hash_dense_sparse_and_unusable_vectors(spark):
 def test_distances(spark):
     row = spark.sql(
         """SELECT array(1D, 2D, 3D, 4D) a, array(4D, 3D, 2D, 1D) b, array(0D, 0D, 0D, 0D) zero,
-                  array(1, 1, -1, 0) p, array(-1, -1, -1, 1) q"""
+                  array(2D, 4D, 6D, 8D) twice, array(1, 1, -1, 0) p, array(-1, -1, -1, 1) q"""
     )
-    cosines = [cosine_distance("a", other, 4) for other in ("b", [2, 4, 6, 8], "zero")]
+    cosines = [cosine_distance("a", other, 4) for other in ("b", "twice", "zero")]
     hashes = [hash_distance("p", "q", n_tables, 4 // n_tables) for n_tables in (4, 2, 1)]
     assert rows_of(row.select(*cosines, *hashes)) == [(0.333333333, 0, 1, 0, 1, 3)]
 

@@ -1,0 +1,54 @@
+"""Value networks learn from self-play what holds in the held-out games."""
+
+import numpy as np
+import pytest
+
+from fitloom.operators import board_games, value_networks
+from fitloom.operators.value_networks import Network, Settings
+from fitloom.plans.boards import board_network_training
+from fitloom.plans.boards_sql import OWN_TRANSITIONS
+from tests.support import run_sql
+
+
+@pytest.mark.parametrize("dueling", [False, True])
+def test_the_gradient_matches_finite_differences(dueling):
+    rng, settings = np.random.default_rng(0), Settings(hidden_size=5)
+    weights, direction = rng.normal(size=(2, len(Network(4, dueling, None, settings).weights)))
+    batch = rng.random((7, 12)), rng.integers(4, size=7), rng.normal(size=7)
+
+    def loss(at: np.ndarray) -> float:
+        return np.square(Network(4, dueling, at, settings).gradient(*batch)[0]).mean() / 2
+
+    slope = (loss(weights + 1e-6 * direction) - loss(weights - 1e-6 * direction)) / 2e-6
+    assert Network(4, dueling, weights, settings).gradient(*batch)[1] @ direction == pytest.approx(slope)
+
+
+def test_averaged_shards_learn_to_find_winning_moves_in_games_they_never_saw(spark):
+    moves = spark.range(6000).selectExpr(
+        "id AS game_id",
+        "inline(array((0L AS run_id, '' AS strategy, 0L AS episode_no, 0 AS agent_side, 3 n_rows, 3 n_cols, 3 n_win)))",
+        "sort_array(transform(sequence(0, 8), cell -> (xxhash64(id, cell), cell AS cell))).cell AS order",
+    )
+    moves = moves.selectExpr("*", "posexplode(order) AS (move_no, cell)").selectExpr(
+        "*", "1 - move_no % 2 * 2 AS player", "int(cell div 3) AS row_i", "cell % 3 AS col_j"
+    )
+    transitions = board_games.own_transitions(board_games.referee(moves)).selectExpr("*", "game_id < 1000 AS held_out")
+    settings = Settings(epochs=8, learning_rate=3e-3, gamma=0.0, batch_size=32, shard_rows=8000)
+    shards = value_networks.replay_shards(transitions, settings)
+    report = value_networks.evaluate(value_networks.train(shards, settings), shards, settings)
+
+    assert shards.where("NOT held_out").count() >= 6
+    last = report.where("epoch_no = 7").collect()
+    assert len(last) == 4 and all(row.win_share > 0.7 for row in last)
+
+
+def test_every_transition_is_trained_or_tested_on_and_every_epoch_is_saved(spark, any_tables, tmp_path):
+    report = board_network_training(spark, any_tables, str(tmp_path), epochs=2, shard_rows=300).collect()
+    counts = f"""
+        SELECT n_rows, n_cols, n_win, player, count(*) FILTER (agent_side = 0) AS n, count(*) FILTER (agent_side != 0)
+        FROM ({OWN_TRANSITIONS}) JOIN (SELECT DISTINCT game_id, agent_side, n_rows, n_cols, n_win FROM board_moves)
+        USING (game_id) WHERE action_no IS NOT NULL GROUP BY ALL HAVING n > 0"""
+    expected = [tuple(row.values()) for row in run_sql(counts, any_tables).to_pylist()]
+    assert sorted((*row[:4], row.n_trained, row.n_tested) for row in report) == sorted(expected * 4)
+    assert all(np.isfinite(row.train_mae) for row in report)
+    assert spark.read.parquet(f"{tmp_path}/networks").where("size(weights) > 0").count() == len(report)
