@@ -26,14 +26,20 @@ def usable_logits(logits: str, alphabet: str, n_steps: int = N_STEPS) -> Column:
     return F.expr(f"if(array_size({logits}) = {n_steps} AND {complete}, {logits}, NULL)")
 
 
-def add_logits(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """The entry-wise sum in double precision, null if either side is."""
-    return F.zip_with(a, b, lambda step_a, step_b: F.zip_with(step_a, step_b, lambda p, q: p.cast("double") + q))
+def _best_class_sql(step: str) -> str:
+    return f"int(array_position({step}, array_max({step}))) - 1"
 
 
-def best_classes(logits: ColumnOrName) -> Column:
+def best_classes(logits: str) -> Column:
     """The highest-scoring class of every step, the lowest on ties."""
-    return F.transform(logits, lambda step: (F.array_position(step, F.array_max(step)) - 1).cast("int"))
+    return F.expr(f"transform({logits}, step -> {_best_class_sql('step')})")
+
+
+def best_classes_of_sum(a: str, b: str) -> Column:
+    """``best_classes`` of the entry-wise sum, null if either side is. A class that leads in both leads in the sum."""
+    summed = f"transform(array(zip_with(p, q, (u, v) -> double(u) + v)), step -> {_best_class_sql('step')})[0]"
+    ours, theirs = _best_class_sql("p"), _best_class_sql("q")
+    return F.expr(f"zip_with({a}, {b}, (p, q) -> if({ours} = {theirs}, {ours}, {summed}))")
 
 
 def collapse_classes(classes: ColumnOrName, alphabet: str) -> Column:
@@ -46,7 +52,7 @@ def collapse_classes(classes: ColumnOrName, alphabet: str) -> Column:
     return F.aggregate(classes, F.expr("named_struct('text', '', 'last', 0)"), extend)["text"]
 
 
-def ctc_decode(logits: ColumnOrName, alphabet: str) -> Column:
+def ctc_decode(logits: str, alphabet: str) -> Column:
     """Best-path decoding (Graves et al., "Connectionist Temporal Classification", 2006); null for null logits."""
     return collapse_classes(best_classes(logits), alphabet)
 

@@ -9,14 +9,8 @@ N_POINTS = 971
 CROP_SIZE = 128
 
 
-def pair_up(coords: str) -> Column:
-    """The column of flat coordinates x0, y0, x1, y1, ... as points. It must not be empty."""
-    point = f"named_struct('x', `{coords}`[i], 'y', `{coords}`[i + 1])"
-    return F.expr(f"transform(sequence(0, array_size(`{coords}`) - 2, 2), i -> {point})")
-
-
 def flat_coords(points: ColumnOrName) -> Column:
-    """Points as flat coordinates; the inverse of ``pair_up``."""
+    """Points as flat coordinates x0, y0, x1, y1, ..."""
     return F.flatten(F.transform(points, lambda point: F.array(point["x"], point["y"])))
 
 

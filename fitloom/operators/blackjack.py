@@ -1,4 +1,7 @@
-"""From a log of dealt cards to settled hands, card counts and the player's decisions."""
+"""From a log of dealt cards to settled hands, card counts and the player's decisions.
+
+Nothing here mixes tables, so the steps can run under ``hot_keys.per_key``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +9,8 @@ from pyspark.sql import functions as F
 from fitloom.functions import cards
 from fitloom.functions.cards import BEST_TOTAL, RESHUFFLE_BELOW
 from fitloom.functions.columns import expressions
-from fitloom.operators.ordering import restarting_sum
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.ordering import restarting_sum, running_sums
 
 HAND_KEYS = ["table_id", "hand_no"]
 
@@ -61,10 +65,10 @@ def score_hands(dealt: DataFrame) -> DataFrame:
     return hands.withColumns(scores).withColumns(settled)
 
 
-def running_count(hands: DataFrame, *kept: str) -> DataFrame:
+def running_count(hands: DataFrame, *kept: str, hot: bool = True) -> DataFrame:
     """Each hand's ``shoe_no`` and the shoe's card count before and after it, with the ``kept`` columns."""
     narrow = hands.select(*HAND_KEYS, "counted_weight", "fresh_deck", *kept)
-    return restarting_sum(narrow, ["table_id"], ["hand_no"], "counted_weight", F.col("fresh_deck")).selectExpr(
+    return restarting_sum(narrow, ["table_id"], ["hand_no"], "counted_weight", F.col("fresh_deck"), hot).selectExpr(
         *HAND_KEYS,
         "segment_no AS shoe_no",
         "segment_sum - counted_weight AS count_before",
@@ -87,41 +91,41 @@ def strategy_values(hands: DataFrame) -> DataFrame:
     )
 
 
-def count_edge(hands: DataFrame) -> DataFrame:
+def count_edge(counted_hands: DataFrame) -> DataFrame:
     """The mean reward of whole hands per strategy and count at the start of the hand, rounded down."""
     return (
-        running_count(hands, "strategy", "reward")
-        .where("reward IS NOT NULL")
+        counted_hands.where("reward IS NOT NULL")
         .groupBy("strategy", F.expr("int(floor(count_before)) AS count_level"))
         .agg(*expressions("count(*) AS n_hands", "avg(reward) AS mean_reward"))
     )
 
 
-def decisions(dealt: DataFrame) -> DataFrame:
+def decisions(dealt: DataFrame, hot: bool = True) -> DataFrame:
     """Every decision of the player in whole hands: what was held and counted, the action, and the reward.
 
-    A bust or a double ends the hand without a final stand. The window spans a single hand, dealt from one deck.
+    Each card after the player's second shows a decision to hit or double on the cards before it. The last card also
+    brings the decision to stand, unless the hand ended in a bust or a double.
     """
     outcome = ["reward", "dealer_card", "n_decisions"]
     hands = score_hands(dealt).withColumn("n_decisions", F.expr("player_cards - if(is_bust OR doubled, 2, 1)"))
-    whole_hands = running_count(hands, *outcome).where("reward IS NOT NULL")
+    whole_hands = running_count(hands, *outcome, hot=hot).where("reward IS NOT NULL")
 
-    in_order = "OVER (PARTITION BY table_id, hand_no ORDER BY seq)"
-    held = dealt.where("is_player").selectExpr(
+    amounts = dict(zip(("n", "card_sum", "n_aces", "weight_sum"), expressions("1", "card", "int(card = 1)", "weight")))
+    drawn = dealt.where("is_player AND card IS NOT NULL").select(*HAND_KEYS, "seq", "card", "weight", "is_double")
+    held = running_sums(drawn, HAND_KEYS, ["seq"], amounts, hot).selectExpr(
         *HAND_KEYS,
-        f"row_number() {in_order} - 2 AS decision_no",
-        f"sum(card) {in_order} AS held_sum",
-        f"bool_or(card = 1) {in_order} AS held_ace",
-        f"sum(weight) {in_order} AS held_weight",
-        f"lead(if(is_double, {cards.DOUBLE}, {cards.HIT}), 1, {cards.STAND}) {in_order} AS action_no",
+        f"""stack(2,
+            n - 3, card_sum - card, n_aces > int(card = 1), weight_sum - weight, if(is_double, {cards.DOUBLE}, {cards.HIT}),
+            if(n = n_total, n - 2, -1), card_sum, n_aces > 0, weight_sum, {cards.STAND}
+        ) AS (decision_no, held_sum, held_ace, held_weight, action_no)""",
     )
     return (
-        held.join(whole_hands, HAND_KEYS)
-        .where("decision_no >= 0 AND decision_no < n_decisions")
+        lookup_join(held.where("decision_no >= 0"), whole_hands, HAND_KEYS)
+        .where("decision_no < n_decisions")
         .withColumn("done", F.expr("decision_no = n_decisions - 1"))
         .select(
             *HAND_KEYS,
-            "decision_no",
+            F.expr("int(decision_no) AS decision_no"),
             cards.hand_total("held_sum", "held_ace").alias("player_total"),
             cards.usable_ace("held_sum", "held_ace").alias("usable_ace"),
             "dealer_card",

@@ -83,8 +83,8 @@ def referee(moves: DataFrame, *carried: str) -> DataFrame:
             f"""aggregate(
                 slice(moves, 1, int(array_position(concat({is_illegal}, array(true)), true)) - 1),
                 array({_EMPTY_BOARD}),
-                (so_far, move) -> concat(so_far, array(overlay(
-                    element_at(so_far, -1), string(move.player + 1), move.row_i * (n_cols + 1) + move.col_j + 1))))"""
+                (so_far, move) -> array_append(so_far, overlay(
+                    element_at(so_far, -1), string(move.player + 1), move.row_i * (n_cols + 1) + move.col_j + 1)))"""
         ),
     )
     # A line never disappears, and it nearly always comes with the last move, so two searches settle most games.

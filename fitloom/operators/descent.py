@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fitloom.arrays import run_starts, to_lists, to_matrix
 from fitloom.operators.batch_sums import sum_batches
+from fitloom.operators.scaling import VectorScaler
 
 ADDITIVE, BROADCAST = "additive", "broadcast"
 ONES_SLOT = -2
@@ -47,18 +48,25 @@ class DescentPath:
 
 @dataclass(frozen=True)
 class Descent:
-    """A fixed number of updates with a fixed step size, from the parameters ``start``."""
+    """A fixed number of updates with a fixed step size, from the parameters ``start``, on optionally scaled rows."""
 
     start: np.ndarray
     step_size: float
     n_updates: int
     intercept_form: str = ADDITIVE
+    scaler: VectorScaler | None = None
 
     @property
     def row_width(self) -> int:
         return len(self.start) + 1
 
-    def _iterates(self, mean_row_times_error: Callable[[np.ndarray], np.ndarray], start: np.ndarray):
+    def _matrix(self, batch: pa.RecordBatch) -> np.ndarray:
+        rows = to_matrix(batch["row"], self.row_width)
+        return self.scaler.scale_rows(rows) if self.scaler else rows
+
+    def _iterates(
+        self, mean_row_times_error: Callable[[np.ndarray], np.ndarray], start: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """Yields the parameters before the first update and after each one."""
         parameters = start
         yield parameters
@@ -70,27 +78,25 @@ class Descent:
 
     def path_from_moments(self, rows: DataFrame) -> DescentPath | None:
         """The whole path from a single pass; None without rows."""
-        width = self.row_width
 
         def products(batch: pa.RecordBatch) -> np.ndarray:
-            matrix = to_matrix(batch["row"], width)
+            matrix = self._matrix(batch)
             return matrix.T @ matrix
 
         sums = sum_batches(rows.select("row"), products)
         if sums is None:
             return None
-        sums = sums.reshape(width, width)
+        sums = sums.reshape(self.row_width, self.row_width)
         n_rows = int(sums[ONES_SLOT, ONES_SLOT])
         return DescentPath(np.array(list(self._iterates((sums / n_rows).dot, self.start))), n_rows)
 
     def path_from_passes(self, rows: DataFrame) -> DescentPath | None:
         """The same path from one pass per update, for vectors too wide for a matrix of moments."""
-        width = self.row_width
         cached = rows.select("row").persist()
 
         def mean_row_times_error(coefficients: np.ndarray) -> np.ndarray:
             def weighted_rows(batch: pa.RecordBatch) -> np.ndarray:
-                matrix = to_matrix(batch["row"], width)
+                matrix = self._matrix(batch)
                 return (matrix @ coefficients) @ matrix
 
             return sum_batches(cached, weighted_rows) / n_rows
@@ -105,11 +111,11 @@ class Descent:
 
     def errors_along(self, rows: DataFrame, path: np.ndarray) -> DataFrame:
         """``updates, mse, mae`` for every point of a path, all from one pass."""
-        width, coefficients = self.row_width, error_coefficients(path, self.intercept_form)
+        coefficients = error_coefficients(path, self.intercept_form)
 
         def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                errors = np.abs(coefficients @ to_matrix(batch["row"], width).T)
+                errors = np.abs(coefficients @ self._matrix(batch).T)
                 yield pa.record_batch(
                     {
                         "updates": np.arange(len(errors), dtype=np.int32),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitloom.functions import outlines
 from fitloom.functions.columns import expressions
 from fitloom.functions.numeric import all_finite, is_finite
-from fitloom.functions.plate_text import add_logits, ctc_decode, usable_logits
+from fitloom.functions.plate_text import best_classes, best_classes_of_sum, collapse_classes, ctc_decode, usable_logits
 from fitloom.operators.frames import evaluate_once
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.plates import PLATE_LABEL, straightened
@@ -113,7 +113,7 @@ def decode_crops(detections: DataFrame, alphabet: str) -> DataFrame:
         "det_id",
         ctc_decode("box", alphabet).alias("box_text"),
         ctc_decode("quad", alphabet).alias("quad_text"),
-        ctc_decode(add_logits("box", "quad"), alphabet).alias("sum_text"),
+        collapse_classes(best_classes_of_sum("box", "quad"), alphabet).alias("sum_text"),
     )
     return texts.distinct()
 
@@ -121,7 +121,7 @@ def decode_crops(detections: DataFrame, alphabet: str) -> DataFrame:
 def summed_texts(detections: DataFrame, alphabet: str) -> DataFrame:
     """``det_id, sum_text`` of the detections whose two crops both have usable logits."""
     both = _with_usable_logits(detections, alphabet).where("box IS NOT NULL AND quad IS NOT NULL")
-    return both.select("det_id", ctc_decode(add_logits("box", "quad"), alphabet).alias("sum_text")).distinct()
+    return both.select("det_id", collapse_classes(best_classes_of_sum("box", "quad"), alphabet).alias("sum_text")).distinct()
 
 
 def placed_texts(detections: DataFrame, alphabet: str, threshold: float = CONFIDENT_SCORE) -> DataFrame:
@@ -130,9 +130,9 @@ def placed_texts(detections: DataFrame, alphabet: str, threshold: float = CONFID
     Both crops' logits are summed, or the only usable ones are taken. Works on streams too.
     """
     confident = _with_usable_logits(detections.where(scores_above(threshold) & is_finite("x_min")), alphabet)
-    text = ctc_decode(F.coalesce(add_logits("box", "quad"), "box", "quad"), alphabet)
+    classes = F.coalesce(best_classes_of_sum("box", "quad"), best_classes("coalesce(box, quad)"))
     return (
-        evaluate_once(confident, text=text)
+        evaluate_once(confident, text=collapse_classes(classes, alphabet))
         .where("text IS NOT NULL")
         .selectExpr("file_path", "struct(x_min - x_min % 1 AS left_edge, det_id, text) AS placed")
     )

@@ -1,12 +1,13 @@
 """Analytics over the steps that learning agents logged. Steps with equal ``step_id`` are copies and count once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.cards import STAND, state_total, threshold_action
 from fitloom.functions.columns import expressions
 from fitloom.functions.numeric import is_finite
 from fitloom.operators.grids import Grid
+from fitloom.operators.hot_keys import per_key
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ordering import number_rows, running_sums
 
@@ -32,26 +33,29 @@ def mean_rewards(steps: DataFrame) -> DataFrame:
 
 def reward_curve(steps: DataFrame, every: int) -> DataFrame:
     """The running mean reward per agent and phase, at every ``every``-th episode and at the last."""
-    sums = running_sums(
-        episode_rewards(steps, "acted_at"), ["agent_id", "phase"], STEP_ORDER, n=F.lit(1), earned=F.col("reward")
+
+    def running(rows: DataFrame, hot: bool) -> DataFrame:
+        amounts = {"n": F.lit(1), "earned": F.col("reward")}
+        return running_sums(episode_rewards(rows, "acted_at"), ["agent_id", "phase"], STEP_ORDER, amounts, hot)
+
+    points = per_key(steps, "agent_id", running).selectExpr(
+        "agent_id", "phase", "n - 1 AS episode_index", "earned / n AS mean_reward", "n = n_total AS is_last"
     )
-    points = sums.selectExpr("agent_id", "phase", "n - 1 episode_index", "earned / n mean_reward", "n = n_total is_last")
     return points.where(f"is_last OR (episode_index > 0 AND episode_index % {every} = 0)")
 
 
-def with_returns(steps: DataFrame, phase: str) -> DataFrame:
-    """The distinct steps of a phase with ``episode_return``, the sum of their whole episode's finite rewards."""
-    episode = ["agent_id", "episode_id"]
-    returns = (
-        steps.where(is_finite("reward") & F.expr("reward != 0"))
-        .select("step_id", *episode, "reward")
-        .distinct()
-        .groupBy(*episode)
-        .agg(F.expr("sum(reward) AS episode_return"))
-    )
-    visits = steps.where(F.col("phase") == phase).select("step_id", *episode, "n_actions", "state_key", "action_no")
-    joined = lookup_join(visits.distinct(), returns, episode, "left")
-    return joined.withColumn("episode_return", F.expr("coalesce(episode_return, 0D)"))
+def with_returns(steps: DataFrame, phase: str, hot: bool = True) -> DataFrame:
+    """The distinct steps of a phase with ``episode_return``, the sum of their whole episode's finite rewards.
+
+    A hot agent may have an episode of any length, so its returns are aggregated and joined back, not windowed.
+    """
+    episode, in_phase = ["agent_id", "episode_id"], F.col("phase") == phase
+    earned = F.when(is_finite("reward"), F.col("reward")).otherwise(0.0).alias("earned")
+    visits = steps.select("step_id", *episode, "phase", "n_actions", "state_key", "action_no", earned).distinct()
+    if not hot:
+        return visits.withColumn("episode_return", F.sum("earned").over(Window.partitionBy(*episode))).where(in_phase)
+    returns = visits.where("earned != 0").groupBy(*episode).agg(F.expr("sum(earned) AS episode_return"))
+    return lookup_join(visits.where(in_phase), returns, episode, "left").fillna({"episode_return": 0.0})
 
 
 def threshold_audit(steps: DataFrame, stand_above: int) -> DataFrame:
@@ -106,9 +110,13 @@ def results_on_grid(steps: DataFrame, grid: Grid) -> DataFrame:
 
 def replay_buffer(steps: DataFrame, capacity: int = REPLAY_CAPACITY) -> DataFrame:
     """Each agent's latest training transitions, with their number among all it pushed and their slot in the ring."""
-    pushed = steps.where("phase = 'train'").select("agent_id", *STEP_ORDER, *TRANSITION_COLUMNS).distinct()
+
+    def numbered(rows: DataFrame, hot: bool) -> DataFrame:
+        pushed = rows.where("phase = 'train'").select("agent_id", *STEP_ORDER, *TRANSITION_COLUMNS).distinct()
+        return number_rows(pushed, ["agent_id"], STEP_ORDER, "push_no", hot)
+
     return (
-        number_rows(pushed, ["agent_id"], STEP_ORDER, "push_no")
+        per_key(steps, "agent_id", numbered)
         .where(f"push_no >= push_no_total - {capacity}")
         .selectExpr("step_id", "agent_id", "push_no", f"int(push_no % {capacity}) AS slot", *TRANSITION_COLUMNS)
     )

@@ -1,7 +1,8 @@
 """Chainable steps that move face points: ``faces.transform(with_crop_geometry).transform(to_crop)``.
 
 Each step works on either shape of table: one row per face with a list ``points``, or one row per point with ``x`` and
-``y``. The second stays in generated code, so explode first when the result is wanted per point anyway.
+``y``. The second stays in generated code, so explode first when the result is wanted per point anyway. A face may also
+still have its points as flat ``coords`` or as ``xs`` and ``ys``; the first step turns those into ``points``.
 """
 
 from collections.abc import Callable
@@ -11,12 +12,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import expressions
 from fitloom.functions.draws import uniform, uniform_between, uniform_index
-from fitloom.functions.points import CROP_SIZE, crop_margin, pair_up
-
-
-def with_points(faces: DataFrame) -> DataFrame:
-    """Turn the flat list ``coords`` into the list ``points``."""
-    return faces.withColumn("points", pair_up("coords")).drop("coords")
+from fitloom.functions.points import CROP_SIZE, crop_margin
 
 
 def one_row_per_point(faces: DataFrame) -> DataFrame:
@@ -30,14 +26,25 @@ def one_row_per_point(faces: DataFrame) -> DataFrame:
 
 def move_points(faces: DataFrame, move: Callable[[Column, Column], tuple[Column, Column]]) -> DataFrame:
     """Replace every point by ``move(x, y)``, which may also read the face's other columns."""
-    if "points" not in faces.columns:
-        return faces.withColumns(dict(zip("xy", move(*expressions("x", "y")))))
 
-    def moved(point: Column) -> Column:
-        x, y = move(point["x"], point["y"])
-        return F.struct(x.alias("x"), y.alias("y"))
+    def moved(x: Column, y: Column) -> Column:
+        return F.struct(*(value.alias(axis) for value, axis in zip(move(x, y), "xy")))
 
-    return faces.withColumn("points", F.transform("points", moved))
+    columns = faces.columns
+    if "points" in columns:
+        return faces.withColumn("points", F.transform("points", lambda point: moved(point["x"], point["y"])))
+    if "xs" in columns and "x" not in columns:
+        return faces.withColumn("points", F.zip_with("xs", "ys", moved)).drop("xs", "ys")
+    if "coords" in columns:
+        starts = F.expr("sequence(0, array_size(coords) - 2, 2)")
+        points = F.transform(starts, lambda i: moved(F.get("coords", i), F.get("coords", i + 1)))
+        return faces.withColumn("points", points).drop("coords")
+    return faces.withColumns(dict(zip("xy", move(*expressions("x", "y")))))
+
+
+def with_points(faces: DataFrame) -> DataFrame:
+    """Turn flat coordinates into the list ``points`` without moving them."""
+    return move_points(faces, lambda x, y: (x, y))
 
 
 def with_crop_geometry(photos: DataFrame, size: int = CROP_SIZE) -> DataFrame:

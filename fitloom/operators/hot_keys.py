@@ -1,0 +1,48 @@
+"""Treating the few keys that would overload a task apart from the many that would not."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.operators.frames import shuffle_partitions
+from fitloom.operators.joins import broadcast_if_small
+
+# Session setting: a key with no more rows than this is never worth splitting.
+MIN_HOT_ROWS_SETTING, MIN_HOT_ROWS = "spark.fitloom.minHotKeyRows", 50_000
+
+
+def hot_keys(df: DataFrame, key: str) -> list:
+    """The values of ``key`` that have more rows than an average shuffle partition.
+
+    There are fewer of those than partitions, which bounds what is collected. Only the key column is read.
+    """
+    min_rows, n_rows = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))), df.count()
+    limit = max(min_rows, n_rows // shuffle_partitions(df))
+    if n_rows <= limit:
+        return []
+    return [value for value, _ in df.groupBy(key).count().where(f"count > {limit}").collect()]
+
+
+def per_key(df: DataFrame, key: str, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Run a computation that never mixes keys, as ``compute(rows, hot)``.
+
+    Ordinary keys are shuffled once, by key, and every later deduplication, grouping and window that includes the key
+    reuses that partitioning. The rows of hot keys are passed as they are, with ``hot`` set, and the computation must
+    then keep them spread: aggregate on finer keys, and order blockwise.
+    """
+    hot = hot_keys(df, key)
+    if not hot:
+        return compute(df.repartition(key), False)
+    column = F.col(key)
+    is_hot = column.isin([value for value in hot if value is not None])
+    is_hot = (is_hot | column.isNull()) if None in hot else (is_hot & column.isNotNull())
+    return compute(df.where(~is_hot).repartition(key), False).unionByName(compute(df.where(is_hot), True))
+
+
+def split_by_size(df: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``max_rows`` rows, and those of larger groups or None. Keys must not be null."""
+    large_keys, none_large = broadcast_if_small(df.groupBy(*keys).count().where(f"count > {max_rows}").drop("count"))
+    if none_large:
+        return df, None
+    return df.join(large_keys, list(keys), "left_anti"), df.join(large_keys, list(keys), "left_semi")

@@ -33,11 +33,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[D
     if rows.num_rows == 0:
         return df.limit(0), True
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)), False
-
-
-def split_by_size(df: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``max_rows`` rows, and those of larger groups or None. Keys must not be null."""
-    large_keys, none_large = broadcast_if_small(df.groupBy(*keys).count().where(f"count > {max_rows}").drop("count"))
-    if none_large:
-        return df, None
-    return df.join(large_keys, list(keys), "left_anti"), df.join(large_keys, list(keys), "left_semi")

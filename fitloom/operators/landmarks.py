@@ -46,9 +46,7 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
 
 def restored_predictions(latest: DataFrame, photos: DataFrame) -> DataFrame:
     """``file_path, model_name, points`` in photo coordinates."""
-    points = F.expr("CAST(arrays_zip(xs, ys) AS array<struct<x: float, y: float>>)")
-    in_crop = lookup_join(latest, photos, ["file_path"]).withColumn("points", points)
-    return geometry.to_photo(in_crop).select("file_path", "model_name", "points")
+    return geometry.to_photo(lookup_join(latest, photos, ["file_path"])).select("file_path", "model_name", "points")
 
 
 def blended_predictions(latest: DataFrame, photos: DataFrame) -> DataFrame:

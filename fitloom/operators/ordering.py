@@ -4,10 +4,11 @@ A plain window sorts each key in one task. Here the rows are range-partitioned o
 size, the window runs within each block, and what earlier blocks contribute is added afterwards. Only keys that
 straddle a block boundary need such a carry, so the carry table has at most two rows per shuffle partition.
 
-``order`` must be a total order within a key. Null keys form a group like any other.
+``order`` must be a total order within a key. Null keys form a group like any other. A caller who knows that no key is
+``hot`` (see ``hot_keys.per_key``) gets the plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fitloom.operators.frames import shuffle_partitions
 from fitloom.storage import checkpoint
 
 _BLOCK_KEYS = ["_group", "_block"]
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _ACROSS_BLOCKS = "(PARTITION BY _group ORDER BY _block)"
 
 
@@ -30,22 +32,30 @@ def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     return ranged.repartitionById(shuffle_partitions(df), "_block")
 
 
-def _so_far(order: Sequence[ColumnOrName], *within: str) -> WindowSpec:
-    return Window.partitionBy(*_BLOCK_KEYS, *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _so_far(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _ends_block(order: Sequence[ColumnOrName]) -> Column:
     return F.lead(F.lit(False), 1, True).over(Window.partitionBy(*_BLOCK_KEYS).orderBy(*order))
 
 
-def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:
+def running_sums(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amounts: Mapping[str, Column], hot: bool = True
+) -> DataFrame:
     """For each non-null amount NAME add its sum up to and including the row, and its key's sum as NAME_total."""
-    so_far, whole_block = _so_far(order), Window.partitionBy(*_BLOCK_KEYS)
-    in_block = {"_ends_block": _ends_block(order)}
+    within = _BLOCK_KEYS if hot else keys
+    so_far, whole = _so_far(within, order), _so_far(within, order).rowsBetween(*_ALL_ROWS)
+    sums = {
+        f"{name}{suffix}": F.sum(amount).over(window)
+        for name, amount in amounts.items()
+        for suffix, window in (("", so_far), ("_total", whole))
+    }
+    if not hot:
+        return df.withColumns(sums)
+
     carry_columns, completed = [], {}
-    for name, amount in amounts.items():
-        in_block[name] = F.sum(amount).over(so_far)
-        in_block[f"{name}_total"] = F.sum(amount).over(whole_block)
+    for name in amounts:
         carry_columns += [
             f"""sum({name}) OVER (PARTITION BY _group ORDER BY _block
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _{name}_before""",
@@ -54,7 +64,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
         completed[name] = F.expr(f"{name} + coalesce(_{name}_before, 0)")
         completed[f"{name}_total"] = F.expr(f"coalesce(_{name}_total, {name}_total)")
 
-    blocks = checkpoint(_in_blocks(df, keys, order).withColumns(in_block))
+    blocks = checkpoint(_in_blocks(df, keys, order).withColumns({**sums, "_ends_block": _ends_block(order)}))
     carries = (
         blocks.where("_ends_block")
         .selectExpr(*_BLOCK_KEYS, "count(*) OVER (PARTITION BY _group) AS _n_blocks", *carry_columns)
@@ -65,21 +75,30 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
 
 
 def number_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "position"
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "position", hot: bool = True
 ) -> DataFrame:
     """Add ``name``, the row's position within its key counted from 0, and NAME_total, the key's number of rows."""
-    return running_sums(df, keys, order, **{name: F.lit(1)}).withColumn(name, F.expr(f"{name} - 1"))
+    return running_sums(df, keys, order, {name: F.lit(1)}, hot).withColumn(name, F.expr(f"{name} - 1"))
 
 
 def restarting_sum(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amount: ColumnOrName, restart: Column
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    amount: ColumnOrName,
+    restart: Column,
+    hot: bool = True,
 ) -> DataFrame:
     """Cut each key's rows into segments and keep a running sum within each.
 
     A key's first row and every row where ``restart`` holds begin a segment. Adds ``segment_no``, counted from 1, and
     ``segment_sum``, the sum of ``amount`` from the segment's first row up to and including this one.
     """
-    so_far, restarts = _so_far(order), restart.cast("int")
+    so_far, restarts = _so_far(_BLOCK_KEYS if hot else keys, order), restart.cast("int")
+    if not hot:
+        numbered = df.withColumn("segment_no", F.sum(restarts).over(so_far) + 1 - F.first(restarts).over(so_far))
+        return numbered.withColumn("segment_sum", F.sum(amount).over(_so_far([*keys, "segment_no"], order)))
+
     in_block = {
         "_restarts": F.sum(restarts).over(so_far),
         "_opens_with_restart": F.first(restarts).over(so_far),
@@ -88,7 +107,7 @@ def restarting_sum(
     blocks = checkpoint(
         _in_blocks(df, keys, order)
         .withColumns(in_block)
-        .withColumn("_sum", F.sum(amount).over(_so_far(order, "_restarts")))
+        .withColumn("_sum", F.sum(amount).over(_so_far([*_BLOCK_KEYS, "_restarts"], order)))
     )
     open_segment = f"sum(_restarts) OVER {_ACROSS_BLOCKS} + 1 - first(_opens_with_restart) OVER {_ACROSS_BLOCKS}"
     carries = (

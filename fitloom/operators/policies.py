@@ -9,6 +9,7 @@ from fitloom.operators.grids import Grid
 from fitloom.operators.joins import lookup_join
 
 STATE_KEYS = ["agent_id", "state_key"]
+PAIR_KEYS = [*STATE_KEYS, "action_no"]
 MAX_ACTIONS = 3
 # Settings whose errors differ by no more than this are tied.
 _TIE_TOLERANCE = 1e-9
@@ -56,21 +57,24 @@ def epsilon_greedy(steps: DataFrame, policy: DataFrame, epsilon: float, seed: in
     )
 
 
-def score_settings(q_tables: DataFrame, test_steps: DataFrame, grid: Grid) -> DataFrame:
-    """Per agent and setting the mean squared gap between Q and the return of its test steps, with the best marked.
-
-    ``q_tables.q`` lists a pair's value under each setting. The steps of a pair are first reduced to their count, mean
-    and variance, so only pairs are expanded over the settings.
-    """
-    pair = [*STATE_KEYS, "action_no"]
-    returns = test_steps.groupBy(*pair).agg(
+def pair_returns(steps: DataFrame) -> DataFrame:
+    """The number ``n``, ``mean`` and ``variance`` of the returns of each agent, state and action."""
+    return steps.groupBy(*PAIR_KEYS).agg(
         *expressions("count(*) AS n", "avg(episode_return) AS mean", "var_pop(episode_return) AS variance")
     )
+
+
+def score_settings(q_tables: DataFrame, returns: DataFrame, grid: Grid) -> DataFrame:
+    """Per agent and setting the mean squared gap between Q and the returns of its steps, with the best marked.
+
+    ``q_tables.q`` lists a pair's value under each setting. The steps come as ``pair_returns``, so only pairs are
+    expanded over the settings.
+    """
     squared_gaps = "n * (variance + pow(coalesce(q[config_no], 0D) - mean, 2))"
     per_agent = "OVER (PARTITION BY agent_id)"
     best = f"min(if(test_mse <= lowest_mse + {_TIE_TOLERANCE}, config_no, NULL)) {per_agent}"
     return (
-        lookup_join(returns, q_tables, pair, "left")
+        lookup_join(returns, q_tables, PAIR_KEYS, "left")
         .select("*", F.inline(grid.literal()))
         .groupBy("agent_id", "config_no", *grid.axes)
         .agg(F.expr(f"sum({squared_gaps}) / sum(n) AS test_mse"))

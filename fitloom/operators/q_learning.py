@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fitloom.arrays import to_lists, to_matrix
 from fitloom.functions.columns import expressions
 from fitloom.functions.numeric import is_finite
-from fitloom.operators.joins import split_by_size
+from fitloom.operators.hot_keys import split_by_size
 from fitloom.operators.ordering import number_rows
 from fitloom.operators.state_index import StateIndex
 from fitloom.storage import checkpoint
@@ -94,7 +94,7 @@ class QLearning:
         """Only the part of a Q-table that the steps read or write travels to their task."""
         return known.join(self._states(steps), [*self.keys, "state_key"], "left_semi")
 
-    def _fold(self, steps: DataFrame, opening: DataFrame | None, group: Sequence[str], traced: bool = False):
+    def _fold(self, steps: DataFrame, opening: DataFrame | None, group: Sequence[str], traced: bool = False) -> DataFrame:
         """Fold each group's steps. A ``traced`` fold also tells what each pair opened with and how much of it stays."""
         key_schema = steps.select(*group).schema
         schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in key_schema)
@@ -123,13 +123,9 @@ class QLearning:
             opened[index.extra_pairs] = to_matrix(opening["q"], len(alphas))
             n_before[index.extra_pairs] = opening["n_updates"].to_numpy()
 
-        overwrites = steps["overwrite"].to_numpy()
-        columns = (index.pairs, steps["reward"].to_numpy(), index.next_starts, index.next_stops, index.floors, overwrites)
-        updates = zip(*(column.tolist() for column in columns))
-        if len(alphas) == 1:
-            values = np.array(_apply_scalar(opened[:, 0].tolist(), updates, alphas.item(), gammas.item()))[:, None]
-        else:
-            values = _apply_vector(opened.copy(), updates, alphas, gammas)
+        rewards, overwrites = steps["reward"].to_numpy(), steps["overwrite"].to_numpy()
+        apply_updates = _apply_one_by_one if len(alphas) == 1 else _apply_in_waves
+        values = apply_updates(opened, index, rewards, overwrites, alphas, gammas)
 
         n_new = np.bincount(index.pairs, minlength=index.n_pairs)
         pairs = {**index.pair_columns(), "q": to_lists(values), "n_updates": n_before, "n_new": n_new}
@@ -186,21 +182,48 @@ def _in_order_without_copies(steps: pa.Table, order: Sequence[str]) -> pa.Table:
     return steps.filter(np.r_[True, np.logical_or.reduce(differs)])
 
 
-def _apply_scalar(q: list[float], updates: Iterator[tuple], alpha: float, gamma: float) -> list[float]:
-    """The update rule on plain floats, which for one setting is ten times faster than on arrays."""
-    for pair, reward, start, stop, floor, overwrite in updates:
+def _apply_one_by_one(
+    opened: np.ndarray, index: StateIndex, rewards: np.ndarray, overwrites: np.ndarray, alphas: np.ndarray, gammas: np.ndarray
+) -> np.ndarray:
+    """The update rule for a single setting, on plain floats."""
+    q, alpha, gamma = opened[:, 0].tolist(), alphas.item(), gammas.item()
+    columns = (index.pairs, rewards, index.next_starts, index.next_stops, index.floors, overwrites)
+    for pair, reward, start, stop, floor, overwrite in zip(*map(memoryview, columns)):
         target = reward + gamma * max(floor, *q[start:stop]) if start < stop else reward
         q[pair] = target if overwrite else q[pair] + alpha * (target - q[pair])
-    return q
-
-
-def _apply_vector(q: np.ndarray, updates: Iterator[tuple], alphas: np.ndarray, gammas: np.ndarray) -> np.ndarray:
-    """The same rule with a column of ``q`` per setting."""
-    for pair, reward, start, stop, floor, overwrite in updates:
-        target = reward + gammas * np.maximum.reduce(q[start:stop], initial=floor) if start < stop else reward
-        values = q[pair]
-        if overwrite:
-            values[:] = target
-        else:
-            values += alphas * (target - values)
-    return q
+    return np.array(q)[:, None]
+
+
+def _waves(index: StateIndex) -> list[np.ndarray]:
+    """Group the steps into waves that can each be applied at once, all reads before all writes, with the same result.
+
+    A step comes after the last write to its own pair and to its next state, and not before a read of its own state.
+    """
+    nowhere = index.n_pairs
+    states = np.searchsorted(index.pair_states, index.pair_states)[index.pairs]
+    next_states = np.where(index.next_starts < index.next_stops, index.next_starts, nowhere)
+    pair_written, state_written, state_read = ([0] * (nowhere + 1) for _ in range(3))
+    wave_of = []
+    for pair, state, next_state in zip(*map(memoryview, (index.pairs, states, next_states))):
+        wave = pair_written[pair] = max(pair_written[pair] + 1, state_written[next_state] + 1, state_read[state])
+        if wave > state_written[state]:
+            state_written[state] = wave
+        if wave > state_read[next_state]:
+            state_read[next_state] = wave
+        wave_of.append(wave)
+    return np.split(np.argsort(wave_of), np.cumsum(np.bincount(wave_of))[1:-1])
+
+
+def _apply_in_waves(
+    opened: np.ndarray, index: StateIndex, rewards: np.ndarray, overwrites: np.ndarray, alphas: np.ndarray, gammas: np.ndarray
+) -> np.ndarray:
+    """The same rule for many settings and many steps at a time. A last row of zeros stands for untried actions."""
+    q = np.vstack([opened, np.zeros(len(alphas))])
+    ahead = index.next_starts[:, None] + np.arange((index.next_stops - index.next_starts).max() + 1)
+    filler = np.where((index.floors == 0) | (index.next_starts == index.next_stops), index.n_pairs, index.next_starts)
+    ahead = np.where(ahead < index.next_stops[:, None], ahead, filler[:, None])
+    for wave in _waves(index):
+        pairs = index.pairs[wave]
+        values, targets = q[pairs], rewards[wave, None] + gammas * q[ahead[wave]].max(axis=1)
+        q[pairs] = np.where(overwrites[wave, None], targets, values + alphas * (targets - values))
+    return q[:-1]

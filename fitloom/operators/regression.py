@@ -1,5 +1,6 @@
 """Linear regression by full-batch gradient descent, as a Spark ML estimator and model."""
 
+from dataclasses import replace
 from typing import Self
 
 import numpy as np
@@ -71,17 +72,15 @@ class GradientRegression(Estimator, _RegressionStage):
     def _fit(self, dataset: DataFrame) -> "GradientRegressionModel":
         self._check_output(dataset, "double")
         rows, descent = self._training_rows(dataset)
-        scaler = VectorScaler.fit(rows, "row") if self.getOrDefault(self.standardization) else None
-        if scaler:
-            scaler = scaler.skipping(ONES_SLOT)
-            rows = rows.select(scaler.scale("row").alias("row"))
+        if self.getOrDefault(self.standardization) and (scaler := VectorScaler.fit(rows, "row")):
+            descent = replace(descent, scaler=scaler.skipping(ONES_SLOT))
         model = self._copyValues(GradientRegressionModel())
         path = self._path(rows, descent)
         if path is None:
             return model
         parameters = path.final
-        if scaler:
-            parameters = _in_original_units(error_coefficients(parameters, descent.intercept_form), scaler)
+        if descent.scaler:
+            parameters = _in_original_units(error_coefficients(parameters, descent.intercept_form), descent.scaler)
             model.setParams(interceptForm=ADDITIVE)
         return model.setParams(weights=parameters[:-1].tolist(), intercept=parameters[-1], numRows=path.n_rows)
 

@@ -54,6 +54,10 @@ class VectorScaler:
         means[position], scales[position] = 0.0, 1.0
         return VectorScaler(means, scales)
 
+    def scale_rows(self, rows: np.ndarray) -> np.ndarray:
+        """``scale`` for a matrix inside a task."""
+        return (rows - self.means) / self.scales
+
     def _slots(self) -> Column:
         slots = [{"mean": mean, "scale": scale} for mean, scale in zip(self.means, self.scales)]
         return constant(slots, "array<struct<mean: double, scale: double>>")

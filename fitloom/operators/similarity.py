@@ -134,17 +134,14 @@ def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     if none_crowded:
         return members.selectExpr("*", "0 AS tile_row", "0 AS tile_col")
 
+    # Steps from 0 up walk along the member's own row as a seeker; negative steps walk its own column as an offer.
     n_rows, n_cols = "greatest(n_tile_rows, 1)", "greatest(n_tile_cols, 1)"
     return (
         members.join(crowded, BUCKET_KEYS, "left")
-        .selectExpr("*", f"int(pmod(hash(id), {n_rows})) AS own_row", f"int(pmod(hash(id), {n_cols})) AS own_col")
-        .selectExpr(
-            "*",
-            f"""inline(array_union(
-                if(seeks, transform(sequence(0, {n_cols} - 1), j -> (own_row AS tile_row, j AS tile_col)), array()),
-                if(offers, transform(sequence(0, {n_rows} - 1), i -> (i AS tile_row, own_col AS tile_col)), array())
-            ))""",
-        )
+        .selectExpr("*", f"pmod(hash(id), {n_rows}) AS own_row", f"pmod(hash(id), {n_cols}) AS own_col")
+        .selectExpr("*", f"explode(sequence(if(offers, -{n_rows}, 0), if(seeks, {n_cols}, 0) - 1)) AS step")
+        .selectExpr("*", "if(step < 0, -1 - step, own_row) AS tile_row", "if(step < 0, own_col, step) AS tile_col")
+        .where("NOT (seeks AND step < 0 AND tile_row = own_row)")
         .withColumns(
             {"seeks": F.expr("seeks AND tile_row = own_row"), "offers": F.expr("offers AND tile_col = own_col")}
         )

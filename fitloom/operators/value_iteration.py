@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fitloom.arrays import run_starts
 from fitloom.functions.columns import expressions
-from fitloom.operators.joins import lookup_join, split_by_size
+from fitloom.operators.hot_keys import split_by_size
+from fitloom.operators.joins import lookup_join
 from fitloom.operators.state_index import StateIndex
 from fitloom.storage import checkpoint, run_folder, save_table
 
@@ -30,7 +31,7 @@ def transition_edges(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     state, the others count as 0; pass 0 to consider logged actions only.
     """
     edge = [*keys, "state_key", "action_no", "next_state_key", "next_actions"]
-    return checkpoint(steps.groupBy(*edge).agg(*expressions("count(*) n_steps", "double(sum(reward)) reward_sum")))
+    return steps.groupBy(*edge).agg(*expressions("count(*) AS n_steps", "double(sum(reward)) AS reward_sum"))
 
 
 def sweep_values(
@@ -39,7 +40,7 @@ def sweep_values(
     """``q`` and ``n_steps`` of every logged pair after ``n_sweeps`` simultaneous Bellman updates from 0."""
     if n_sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    small, large = split_by_size(edges, keys, max_task_edges)
+    small, large = split_by_size(checkpoint(edges), keys, max_task_edges)
     solved = _solve_in_tasks(small, keys, gamma, n_sweeps)
     if large is None:
         return solved
@@ -56,7 +57,7 @@ def settle_values(
 
     Large graphs are stored by depth and solved from the deepest layer up, so each edge is read and joined once.
     """
-    small, large = split_by_size(edges, keys, max_task_edges)
+    small, large = split_by_size(checkpoint(edges), keys, max_task_edges)
     solved = [_solve_in_tasks(small, keys, gamma, n_sweeps=None)]
     if large is not None:
         layers = save_table(large.withColumn("depth", depth), run_folder(edges.sparkSession, "layers"), ["depth"])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.operators import episodes, policies, value_iteration
 from fitloom.operators.episodes import STEP_ORDER
 from fitloom.operators.grids import Grid
+from fitloom.operators.hot_keys import per_key
 from fitloom.operators.q_learning import QLearning, single_setting, training_steps
 from fitloom.sources.tables import read_table
 from fitloom.storage import checkpoint, run_folder, save_table
@@ -60,19 +61,26 @@ def q_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn every agent's values under 42 settings in one replay, score each on its test steps and mark the best."""
     steps, grid = _steps(spark, data_dir), Grid(gamma=GAMMAS, alpha=ALPHAS)
     learning = QLearning(["agent_id"], STEP_ORDER, grid.values_of("alpha"), grid.values_of("gamma"))
-    return policies.score_settings(learning.replay(training_steps(steps)), episodes.with_returns(steps, "test"), grid)
+    returns = per_key(steps, "agent_id", lambda rows, hot: policies.pair_returns(episodes.with_returns(rows, "test", hot)))
+    return policies.score_settings(learning.replay(training_steps(steps)), returns, grid)
 
 
 def q_iteration(spark: SparkSession, data_dir: str, gamma: float = GAMMA, sweeps: int = 12) -> DataFrame:
     """Learn each agent's action values from all its training steps at once, whatever their order."""
-    steps = training_steps(_steps(spark, data_dir)).drop("acted_at").distinct()
-    edges = value_iteration.transition_edges(steps, ["agent_id"])
-    return value_iteration.sweep_values(edges, ["agent_id"], gamma, sweeps)
+
+    def edges(steps: DataFrame, hot: bool) -> DataFrame:
+        return value_iteration.transition_edges(training_steps(steps).drop("acted_at").distinct(), ["agent_id"])
+
+    return value_iteration.sweep_values(per_key(_steps(spark, data_dir), "agent_id", edges), ["agent_id"], gamma, sweeps)
 
 
 def greedy_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's best action per state, by the mean return of the episodes in which it was tried."""
-    return policies.greedy_policy(episodes.with_returns(_steps(spark, data_dir), "train"), "episode_return")
+
+    def policy(steps: DataFrame, hot: bool) -> DataFrame:
+        return policies.greedy_policy(episodes.with_returns(steps, "train", hot), "episode_return")
+
+    return per_key(_steps(spark, data_dir), "agent_id", policy)
 
 
 def policy_lookup(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

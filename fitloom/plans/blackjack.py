@@ -1,19 +1,31 @@
 """Blackjack jobs over ``card_draws``, the log of every card dealt."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators import blackjack
 from fitloom.operators.blackjack import HAND_KEYS
+from fitloom.operators.hot_keys import per_key
 from fitloom.sources.tables import read_table
 from fitloom.storage import run_folder, save_table
 
 
-def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blackjack.distinct_cards(read_table(spark, data_dir, "card_draws"))
+def _per_table(spark: SparkSession, data_dir: str, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Run ``compute`` on the distinct cards, in one shuffle for all tables that are not hot."""
+    draws = read_table(spark, data_dir, "card_draws")
+    return per_key(draws, "table_id", lambda rows, hot: compute(blackjack.distinct_cards(rows), hot))
 
 
 def _hands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blackjack.score_hands(_cards(spark, data_dir))
+    return _per_table(spark, data_dir, lambda dealt, _: blackjack.score_hands(dealt))
+
+
+def _counted_hands(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
+    def count(dealt: DataFrame, hot: bool) -> DataFrame:
+        return blackjack.running_count(blackjack.score_hands(dealt), *kept, hot=hot)
+
+    return _per_table(spark, data_dir, count)
 
 
 def blackjack_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +48,14 @@ def blackjack_strategy_value(spark: SparkSession, data_dir: str, out_dir: str |
 
 def blackjack_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each table's hands into shoes and keep the running card count through them."""
-    return blackjack.running_count(_hands(spark, data_dir))
+    return _counted_hands(spark, data_dir)
 
 
 def blackjack_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every decision of the player from the cards, with its counting state, action and reward."""
-    return blackjack.decisions(_cards(spark, data_dir))
+    return _per_table(spark, data_dir, blackjack.decisions)
 
 
 def blackjack_count_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether counting pays: the mean reward by the count at the start of the hand."""
-    return blackjack.count_edge(_hands(spark, data_dir))
+    return blackjack.count_edge(_counted_hands(spark, data_dir, "strategy", "reward"))

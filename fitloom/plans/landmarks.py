@@ -116,7 +116,7 @@ def landmark_dataset_build(spark: SparkSession, data_dir: str, out_dir: str | No
         )
     )
     path = f"{run_folder(spark, 'landmarks', out_dir)}/samples"
-    samples = save_table(geometry.to_crop(geometry.with_points(checked)), path, ["status", "split_name"])
+    samples = save_table(geometry.to_crop(checked), path, ["status", "split_name"])
     return geometry.one_row_per_point(samples.where("status = 'ok'")).select(
         "line_no", "point_no", "file_name", "split_name", "scale_coef", "margin_x", "margin_y", "x", "y"
     )
@@ -197,8 +197,7 @@ def probe_model() -> inference.BatchModel:
 
 
 def _predicted_photos(photos: DataFrame, load_model: Callable[[], inference.BatchModel], batch_size: int) -> DataFrame:
-    in_crop = geometry.with_points(inference.predict_faces(photos, load_model, batch_size))
-    return geometry.to_photo(in_crop).select("file_path", "points")
+    return geometry.to_photo(inference.predict_faces(photos, load_model, batch_size)).select("file_path", "points")
 
 
 def landmark_batch_inference(

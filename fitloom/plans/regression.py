@@ -11,9 +11,9 @@ from fitloom.functions.numeric import all_finite, is_finite
 from fitloom.operators.frames import small_table
 from fitloom.operators.metrics import mean_absolute_error, mean_squared_error
 from fitloom.operators.regression import GradientRegression, GradientRegressionModel
-from fitloom.operators.sampling import positional_split
+from fitloom.operators.sampling import split_name
 from fitloom.sources.tables import read_table
-from fitloom.storage import run_folder
+from fitloom.storage import checkpoint, run_folder
 
 N_FEATURES = 32
 SCORER_NAME = "predict_response"
@@ -59,7 +59,7 @@ def linreg_scaled_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = read_table(spark, data_dir, "feature_vectors").where(
         is_finite("response") & all_finite("features", N_FEATURES)
     )
-    rows = positional_split(usable, "vec_id")
+    rows = usable.withColumn("split_name", split_name(checkpoint(usable.select("vec_id")), "vec_id"))
     model = response_regression().setParams(standardization=True).fit(rows.where("split_name = 'train'"))
     return (
         model.transform(rows if model.getNumRows() else rows.limit(0))

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators import rollouts
+from fitloom.operators.hot_keys import per_key
 from fitloom.sources.tables import read_table
 
 
 def rollout_node_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back the rollout results up every search tree, with the sign alternating per level."""
-    return rollouts.node_statistics(read_table(spark, data_dir, "search_rollouts"))
+    logged = read_table(spark, data_dir, "search_rollouts")
+    return per_key(logged, "search_id", lambda rows, _: rollouts.node_statistics(rows))
 
 
 def ucb_child_ranking(spark: SparkSession, data_dir: str, exploration: float = 1.0) -> DataFrame:
     """Rank the children of every node by their upper confidence bound, to tell which to explore next."""
-    return rollouts.rank_children(read_table(spark, data_dir, "search_rollouts"), exploration)
+    logged = read_table(spark, data_dir, "search_rollouts")
+    return per_key(logged, "search_id", lambda rows, _: rollouts.rank_children(rows, exploration))
 
 
 def search_move_choice(spark: SparkSession, data_dir: str) -> DataFrame:

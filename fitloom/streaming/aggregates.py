@@ -41,6 +41,7 @@ class MeanRewardStream(UpsertJob):
     """Every agent's mean episode reward per phase."""
 
     source_table, arrival_column = "agent_steps", "received_at"
+    source_columns = ("step_id", "agent_id", "phase", "reward", "done")
     keys = ("agent_id", "phase")
     columns = "agent_id bigint, phase string, n_episodes bigint, mean_reward double"
 
@@ -52,6 +53,7 @@ class RolloutStatsStream(UpsertJob):
     """The visits and summed outcomes of every search node."""
 
     source_table, arrival_column = "search_rollouts", "finished_at"
+    source_columns = ("rollout_id", "search_id", "cells", "outcome")
     keys = ("search_id", "node_path")
     columns = "search_id bigint, node_path string, visits bigint, q bigint"
 
@@ -63,6 +65,7 @@ class PlateReadingStream(UpsertJob):
     """Every photo's plates from left to right. Only decoded texts enter the state, never logits."""
 
     source_table, arrival_column = "plate_detections", "detected_at"
+    source_columns = ("det_id", "file_path", "x_min", "score", "logits_box", "logits_quad")
     keys = ("file_path",)
     columns = "file_path string, plates string, n_plates int"
 

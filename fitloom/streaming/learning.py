@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fitloom.operators import metrics
-from fitloom.operators.episodes import STEP_ORDER
+from fitloom.operators.episodes import STEP_ORDER, TRANSITION_COLUMNS
 from fitloom.operators.q_learning import QLearning, single_setting, training_steps
 from fitloom.streaming.runner import StreamJob
 from fitloom.streaming.sinks import BatchTable
@@ -24,6 +24,7 @@ class QLearningStream(StreamJob):
     """
 
     source_table, arrival_column = "agent_steps", "received_at"
+    source_columns = ("agent_id", "n_actions", "phase", *STEP_ORDER, *TRANSITION_COLUMNS, "done", "received_at")
     needs_arrival_order = True
 
     def __init__(
@@ -74,16 +75,17 @@ class BestEpochStream(StreamJob):
     """
 
     source_table, arrival_column = "loss_log", "logged_at"
+    source_columns = ("entry_id", *metrics.BATCH_KEYS, "batch_size", "loss")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.losses = BatchTable(spark, f"{folder}/losses", self._no_rows().drop("logged_at").schema.toDDL())
+        self.losses = BatchTable(spark, f"{folder}/losses", self._no_rows().schema.toDDL())
         self.best = BatchTable(
             spark, f"{folder}/best", "training_id bigint, best_epoch int, best_loss double", ("training_id",)
         )
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.where("phase = 'val'").drop("logged_at").writeStream.foreachBatch(self._consume)
+        return stream.where("phase = 'val'").writeStream.foreachBatch(self._consume)
 
     def _consume(self, arrived: DataFrame, batch_id: int) -> None:
         self.losses.commit(arrived, batch_id)

@@ -71,6 +71,7 @@ class ReplayBufferStream(UpsertJob):
     """Each agent's latest training transitions. A late step takes its place by the time it was acted."""
 
     source_table, arrival_column = "agent_steps", "received_at"
+    source_columns = ("step_id", "agent_id", "phase", "acted_at", *TRANSITION_COLUMNS)
     keys = ("agent_id",)
     columns = "agent_id bigint, step_ids array<bigint>, transitions array<string>"
 
@@ -113,6 +114,7 @@ class CardCountStream(UpsertJob):
     """The live card count of every table. The state holds the cards of the current shoe and nothing older."""
 
     source_table, arrival_column = "card_draws", "dealt_at"
+    source_columns = ("table_id", "hand_no", "seq", "holder", "face_up", "card", "left_before")
     keys = ("table_id",)
     columns = "table_id bigint, first_hand bigint, last_hand bigint, n_cards bigint, card_count double"
 

@@ -16,11 +16,12 @@ N_DELIVERIES = 3
 class StreamJob(ABC):
     """A job that consumes the rows of ``source_table`` as they arrive and keeps all it knows under ``folder``.
 
-    A new instance on the same folder resumes where the last one stopped.
+    A new instance on the same folder resumes where the last one stopped. Only ``source_columns`` are read.
     """
 
     source_table: str
     arrival_column: str
+    source_columns: tuple[str, ...]
     needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -39,15 +40,15 @@ class StreamJob(ABC):
 
     def _no_rows(self) -> DataFrame:
         """An empty input, from which the schemas of stored tables follow."""
-        return self.spark.read.schema(SCHEMAS[self.source_table]).parquet()
+        return self.spark.read.schema(SCHEMAS[self.source_table]).parquet().select(*self.source_columns)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job on any stream with the source table's columns; give it a trigger and start it."""
+        """The job on any stream that has the source columns; give it a trigger and start it."""
         return self._sink(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Consume the files under ``inbox`` that are new since the last call, then stop."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.source_table]).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self._no_rows().schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         query = self.writer(reader.parquet(inbox)).trigger(availableNow=True).start()
@@ -79,6 +80,7 @@ class StreamJob(ABC):
         shares = [cut / n_deliveries for cut in range(1, n_deliveries + 1)]
         cuts = table.agg(F.percentile_approx(F.expr(arrival), shares, 100)).first()[0] or []
         number = " + ".join(["0", *(f"int({arrival} > {cut}L)" for cut in cuts[:-1])])
-        staged = table.withColumn("delivery", F.expr(f"lpad({number}, 6, '0')"))
+        staged = table.selectExpr(*self.source_columns, f"{number} AS delivery")
         staged.write.partitionBy("delivery").parquet(f"{self.folder}/staged")
-        return storage.matching_paths(self.spark, f"{self.folder}/staged/delivery=*")
+        folders = storage.matching_paths(self.spark, f"{self.folder}/staged/delivery=*")
+        return sorted(folders, key=lambda folder: int(folder.rpartition("=")[2]))

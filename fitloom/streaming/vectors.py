@@ -15,6 +15,7 @@ class ScoringStream(StreamJob):
     """Appends a prediction per vector. Stateless; Spark's file sink makes it exactly once."""
 
     source_table, arrival_column = "feature_vectors", "created_at"
+    source_columns = ("vec_id", "features", "response")
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str) -> None:
         super().__init__(spark, folder)
@@ -34,6 +35,7 @@ class MatchingStream(StreamJob):
     """Appends each vector's close matches in a stored index, as written by ``HyperplaneLshModel.index``."""
 
     source_table, arrival_column = "feature_vectors", "created_at"
+    source_columns = ("vec_id", "features", "response")
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str, index_path: str, threshold: float) -> None:
         super().__init__(spark, folder)
@@ -43,8 +45,7 @@ class MatchingStream(StreamJob):
         self.matches = BatchTable(spark, f"{folder}/matches", "new_id bigint, stored_id bigint, distance double")
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        unlabelled = stream.where("response IS NULL").select("vec_id", self.model.getInputCol())
-        return unlabelled.writeStream.foreachBatch(self._consume)
+        return stream.where("response IS NULL").writeStream.foreachBatch(self._consume)
 
     def _consume(self, arrived: DataFrame, batch_id: int) -> None:
         self.matches.commit(self.model.matchIndex(arrived, self.index, self.threshold, "vec_id"), batch_id)

@@ -44,13 +44,14 @@ def configure(spark):
 
 @pytest.fixture
 def many_partitions(configure) -> None:
-    """Spread even a few rows over several partitions and join them by shuffles, as large tables would be."""
+    """Treat even a few rows like a large table: several partitions, shuffle joins, and hot keys split."""
     configure(
         {
             "spark.sql.shuffle.partitions": 5,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
+            "spark.fitloom.minHotKeyRows": 0,
         }
     )
 

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.operators.joins import broadcast_if_small, lookup_join, split_by_size
+from fitloom.operators.hot_keys import hot_keys, per_key, split_by_size
+from fitloom.operators.joins import broadcast_if_small, lookup_join
 from tests.support import final_plan
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -39,3 +40,11 @@ def test_split_by_size_loses_no_row(facts):
     small, large = split_by_size(facts, ["key"], 100)
     assert (small.count(), large.count()) == (3_000, 27_000)
     assert split_by_size(facts, ["key"], 27_000)[1] is None
+
+
+@pytest.mark.parametrize(("key", "hot"), [("nullif(key, 10)", [1]), ("nullif(key, 1)", [None]), ("id", [])])
+def test_every_row_is_computed_once_as_hot_or_as_ordinary(facts, key, hot):
+    rows = facts.selectExpr(f"{key} AS key")
+    computed = per_key(rows, "key", lambda part, is_hot: part.withColumn("is_hot", F.lit(is_hot)))
+    assert hot_keys(rows, "key") == hot
+    assert computed.agg(F.count("*"), F.count_if("is_hot")).first() == (30_000, 27_000 if hot else 0)

@@ -28,8 +28,9 @@ def by_key():
     return [list(rows) for _, rows in groupby(sorted(ROWS, key=lambda row: (str(row[0]), row[1])), lambda row: row[0])]
 
 
-def test_running_sums_and_totals(table):
-    result = running_sums(table, ["key"], ["at"], so_far=F.col("amount"))
+@pytest.mark.parametrize("hot", [True, False])
+def test_running_sums_and_totals(table, hot):
+    result = running_sums(table, ["key"], ["at"], {"so_far": F.col("amount")}, hot)
     expected = {
         (*row, sum(r[2] for r in rows[: i + 1]), sum(r[2] for r in rows)) for rows in by_key() for i, row in enumerate(rows)
     }
@@ -43,14 +44,15 @@ def test_numbering_a_whole_table_uses_every_partition(table):
     assert max(Counter(row.part for row in rows).values()) < len(rows) / 3
 
 
-def test_restarting_sum_carries_open_segments_across_blocks(table):
+@pytest.mark.parametrize("hot", [True, False])
+def test_restarting_sum_carries_open_segments_across_blocks(table, hot):
     expected = set()
     for rows in by_key():
         segment_no = total = 0
         for i, row in enumerate(rows):
             segment_no, total = (segment_no + 1, row[2]) if i == 0 or row[3] else (segment_no, total + row[2])
             expected.add((*row, segment_no, total))
-    assert set(map(tuple, restarting_sum(table, ["key"], ["at"], "amount", F.col("restart")).collect())) == expected
+    assert set(map(tuple, restarting_sum(table, ["key"], ["at"], "amount", F.col("restart"), hot).collect())) == expected
 
 
 @pytest.mark.parametrize("threshold", [1000, 10], ids=["trimmed by Spark", "salted"])

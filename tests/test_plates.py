@@ -48,7 +48,7 @@ def test_repeats_collapse_unless_a_blank_separates_them(spark):
 
 
 def test_ties_go_to_the_lowest_class(spark):
-    logits = F.expr("array(array(0F, 1F, 1F), array(2F, 2F, 0F), array(0F, 0F, 5F))")
+    logits = "array(array(0F, 1F, 1F), array(2F, 2F, 0F), array(0F, 0F, 5F))"
     assert spark.range(1).select(ctc_decode(logits, "ab")).first()[0] == "ab"
 
 
