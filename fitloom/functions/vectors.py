@@ -71,17 +71,11 @@ def plane_signs(vector: ColumnOrName, planes: np.ndarray) -> Column:
     return signs(vector)
 
 
-def hash_distance(a: ColumnOrName, b: ColumnOrName, n_tables: int, bits_per_table: int = 1) -> Column:
-    """The fewest differing signs in any hash table; 0 means that the two vectors share a bucket."""
-    gaps = F.zip_with(a, b, lambda ours, theirs: ours - theirs)
-    starts = F.expr(f"sequence(1, {n_tables * bits_per_table}, {bits_per_table})")
-
-    def fewest(differences: Column) -> Column:
-        return F.array_min(
-            F.transform(starts, lambda start: F.array_size(F.array_remove(F.slice(differences, start, bits_per_table), 0)))
-        )
-
-    return F.get(F.transform(F.array(gaps), fewest), 0)
+def hash_distance(a: str, b: str, n_tables: int, bits_per_table: int = 1) -> Column:
+    """The fewest differing signs of two named hashes in any table; 0 means that the vectors share a bucket."""
+    differs = [f"int({a}[{plane}] != {b}[{plane}])" for plane in range(n_tables * bits_per_table)]
+    per_table = (" + ".join(differs[at : at + bits_per_table]) for at in range(0, len(differs), bits_per_table))
+    return F.expr(f"array_min(array({', '.join(per_table)}))")
 
 
 def leading_entries(vector: ColumnOrName) -> Column:

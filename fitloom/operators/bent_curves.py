@@ -17,7 +17,7 @@ from fitloom.operators.series import SERIES_KEYS, standardized
 MAX_BENDS = 10
 MIN_VALUES = 12
 
-_CURVE_TYPE = "struct<intercept: double, slope: double, bends: array<struct<knot: double, change: double>>, loss: double>"
+_CURVE_TYPE = "intercept double, slope double, bends array<struct<knot: double, change: double>>, loss double"
 _MIN_SEGMENT_VALUES = 3
 _NEGLIGIBLE = 1e-10
 # Largest logarithm whose exponential, and its reciprocal, is a finite positive double.

@@ -115,7 +115,8 @@ def decisions(dealt: DataFrame, hot: bool = True) -> DataFrame:
     held = running_sums(drawn, HAND_KEYS, ["seq"], amounts, hot).selectExpr(
         *HAND_KEYS,
         f"""stack(2,
-            n - 3, card_sum - card, n_aces > int(card = 1), weight_sum - weight, if(is_double, {cards.DOUBLE}, {cards.HIT}),
+            n - 3, card_sum - card, n_aces > int(card = 1), weight_sum - weight,
+                if(is_double, {cards.DOUBLE}, {cards.HIT}),
             if(n = n_total, n - 2, -1), card_sum, n_aces > 0, weight_sum, {cards.STAND}
         ) AS (decision_no, held_sum, held_ace, held_weight, action_no)""",
     )

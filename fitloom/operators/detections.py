@@ -121,7 +121,8 @@ def decode_crops(detections: DataFrame, alphabet: str) -> DataFrame:
 def summed_texts(detections: DataFrame, alphabet: str) -> DataFrame:
     """``det_id, sum_text`` of the detections whose two crops both have usable logits."""
     both = _with_usable_logits(detections, alphabet).where("box IS NOT NULL AND quad IS NOT NULL")
-    return both.select("det_id", collapse_classes(best_classes_of_sum("box", "quad"), alphabet).alias("sum_text")).distinct()
+    text = collapse_classes(best_classes_of_sum("box", "quad"), alphabet)
+    return both.select("det_id", text.alias("sum_text")).distinct()
 
 
 def placed_texts(detections: DataFrame, alphabet: str, threshold: float = CONFIDENT_SCORE) -> DataFrame:

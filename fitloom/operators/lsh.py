@@ -16,7 +16,7 @@ from pyspark.ml.param import TypeConverters
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import IntegralType
 
-from fitloom.functions.columns import ColumnOrName, constant
+from fitloom.functions.columns import constant
 from fitloom.functions.numeric import all_finite
 from fitloom.functions.vectors import cosine_distance, hash_distance, plane_signs
 from fitloom.operators import similarity
@@ -137,7 +137,7 @@ class HyperplaneLshModel(Model, _LshStage):
         signs = plane_signs(VECTOR, self.getPlanes())
         return self._with_vector(dataset).withColumn(self.getOutputCol(), signs).drop(VECTOR)
 
-    def hashDistance(self, a: ColumnOrName, b: ColumnOrName) -> Column:
+    def hashDistance(self, a: str, b: str) -> Column:
         """The fewest differing signs of two hash columns in any table."""
         return hash_distance(a, b, self.getNumHashTables(), self.getBitsPerTable())
 
@@ -146,11 +146,13 @@ class HyperplaneLshModel(Model, _LshStage):
     ) -> DataFrame:
         """The ``k`` rows nearest to ``key`` among those sharing a bucket with it, with ``rank_no``. No shuffle."""
         planes, key = self.getPlanes(), key.toArray() if isinstance(key, Vector) else np.asarray(key, dtype=float)
-        key_signs = constant(np.sign(planes @ key).astype(int).tolist(), "array<int>")
-        candidates = self._usable(dataset).where(self.hashDistance(plane_signs(VECTOR, planes), key_signs) == 0)
-        distance = cosine_distance(VECTOR, constant(key.tolist(), "array<double>"), len(key))
-        compared = candidates.withColumn(distCol, distance).drop(VECTOR)
-        return head(compared, [distCol, idCol], k)
+        measures = {
+            "_signs": plane_signs(VECTOR, planes),
+            "_key_signs": constant(np.sign(planes @ key).astype(int).tolist(), "array<int>"),
+            distCol: cosine_distance(VECTOR, constant(key.tolist(), "array<double>"), len(key)),
+        }
+        candidates = self._usable(dataset).withColumns(measures).where(self.hashDistance("_signs", "_key_signs") == 0)
+        return head(candidates.drop(VECTOR, "_signs", "_key_signs"), [distCol, idCol], k)
 
     def approxSimilarityJoin(self, left: DataFrame, right: DataFrame, threshold: float, idCol: str) -> DataFrame:
         """``left_id, right_id, distance`` for the pairs that share a bucket and are closer than ``threshold``."""

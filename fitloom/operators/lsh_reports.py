@@ -22,8 +22,8 @@ def _codes_for_lengths(vector: str, width: int, lengths: Sequence[int], n_tables
 
 def beside_collection_key(vectors: DataFrame, collection: str, id_col: str, vector: str) -> DataFrame:
     """Add ``key_id``, the lowest id of the row's collection, and that row's vector column NAME as key_NAME."""
-    keys = vectors.groupBy(collection).agg(F.min(id_col).alias("key_id"), F.min_by(vector, id_col).alias(f"key_{vector}"))
-    return lookup_join(vectors, keys, [collection])
+    of_key = F.min(id_col).alias("key_id"), F.min_by(vector, id_col).alias(f"key_{vector}")
+    return lookup_join(vectors, vectors.groupBy(collection).agg(*of_key), [collection])
 
 
 def bucket_profile(

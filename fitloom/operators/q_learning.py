@@ -30,6 +30,7 @@ from fitloom.functions.columns import expressions
 from fitloom.functions.numeric import is_finite
 from fitloom.operators.hot_keys import split_by_size
 from fitloom.operators.ordering import number_rows
+from fitloom.operators.q_updates import Updates
 from fitloom.operators.state_index import StateIndex
 from fitloom.storage import checkpoint
 
@@ -40,15 +41,19 @@ _STEP = [*_PAIR, "reward", "next_state_key", "next_actions", "overwrite"]
 _SETTLED = 1e-14
 
 
-def training_steps(agent_steps: DataFrame, *kept: str) -> DataFrame:
-    """The logged training steps that have a finite reward, in the form that ``QLearning.replay`` takes."""
+def training_steps(agent_steps: DataFrame, *kept: str, mask_terminal: bool = True) -> DataFrame:
+    """The logged training steps that have a finite reward, in the form that ``QLearning.replay`` takes.
+
+    An episode's last step often names a live state as its next. Without ``mask_terminal`` that state's value leaks
+    into the target, which reproduces agents that learned that way.
+    """
     return agent_steps.where(F.expr("phase = 'train'") & is_finite("reward")).selectExpr(
         "agent_id",
         "acted_at",
         "step_id",
         *_PAIR,
         "reward",
-        "if(done, NULL, next_state_key) AS next_state_key",
+        f"if(done AND {mask_terminal}, NULL, next_state_key) AS next_state_key",
         "n_actions AS next_actions",
         "false AS overwrite",
         *kept,
@@ -94,10 +99,11 @@ class QLearning:
         """Only the part of a Q-table that the steps read or write travels to their task."""
         return known.join(self._states(steps), [*self.keys, "state_key"], "left_semi")
 
-    def _fold(self, steps: DataFrame, opening: DataFrame | None, group: Sequence[str], traced: bool = False) -> DataFrame:
+    def _fold(
+        self, steps: DataFrame, opening: DataFrame | None, group: Sequence[str], traced: bool = False
+    ) -> DataFrame:
         """Fold each group's steps. A ``traced`` fold also tells what each pair opened with and how much of it stays."""
-        key_schema = steps.select(*group).schema
-        schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in key_schema)
+        schema = steps.select(*group).schema.toDDL()
         schema += ", state_key string, action_no int, q array<double>, n_updates bigint, n_new bigint"
         schema += ", opened array<double>, retained array<double>" if traced else ""
 
@@ -110,8 +116,9 @@ class QLearning:
 
         if opening is None:
             return steps.groupBy(*group).applyInArrow(fold_from_zero, schema)
-        values = opening.select(*group, *_PAIR, "q", "n_updates")
-        return steps.groupBy(*group).cogroup(values.toDF(*values.columns).groupBy(*group)).applyInArrow(fold_from, schema)
+        columns = [*group, *_PAIR, "q", "n_updates"]
+        values = opening.select(*columns).toDF(*columns)  # New column identities: both sides may derive from one table.
+        return steps.groupBy(*group).cogroup(values.groupBy(*group)).applyInArrow(fold_from, schema)
 
     def _fold_group(self, steps: pa.Table, opening: pa.Table | None, traced: bool) -> dict:
         steps = _in_order_without_copies(steps, self.order)
@@ -123,15 +130,14 @@ class QLearning:
             opened[index.extra_pairs] = to_matrix(opening["q"], len(alphas))
             n_before[index.extra_pairs] = opening["n_updates"].to_numpy()
 
-        rewards, overwrites = steps["reward"].to_numpy(), steps["overwrite"].to_numpy()
-        apply_updates = _apply_one_by_one if len(alphas) == 1 else _apply_in_waves
-        values = apply_updates(opened, index, rewards, overwrites, alphas, gammas)
+        updates = Updates(index, steps["reward"].to_numpy(), steps["overwrite"].to_numpy())
+        values = updates.apply(opened, alphas, gammas)
 
         n_new = np.bincount(index.pairs, minlength=index.n_pairs)
         pairs = {**index.pair_columns(), "q": to_lists(values), "n_updates": n_before, "n_new": n_new}
         if traced:
             retained = (1 - alphas) ** n_new[:, None]
-            retained[index.pairs[overwrites]] = 0
+            retained[index.pairs[updates.overwrites]] = 0
             pairs |= {"opened": to_lists(opened), "retained": to_lists(retained)}
         return pairs
 
@@ -180,50 +186,3 @@ def _in_order_without_copies(steps: pa.Table, order: Sequence[str]) -> pa.Table:
     steps = steps.sort_by([(name, "ascending") for name in order])
     differs = [pc.not_equal(steps[name][1:], steps[name][:-1]).to_numpy() for name in order]
     return steps.filter(np.r_[True, np.logical_or.reduce(differs)])
-
-
-def _apply_one_by_one(
-    opened: np.ndarray, index: StateIndex, rewards: np.ndarray, overwrites: np.ndarray, alphas: np.ndarray, gammas: np.ndarray
-) -> np.ndarray:
-    """The update rule for a single setting, on plain floats."""
-    q, alpha, gamma = opened[:, 0].tolist(), alphas.item(), gammas.item()
-    columns = (index.pairs, rewards, index.next_starts, index.next_stops, index.floors, overwrites)
-    for pair, reward, start, stop, floor, overwrite in zip(*map(memoryview, columns)):
-        target = reward + gamma * max(floor, *q[start:stop]) if start < stop else reward
-        q[pair] = target if overwrite else q[pair] + alpha * (target - q[pair])
-    return np.array(q)[:, None]
-
-
-def _waves(index: StateIndex) -> list[np.ndarray]:
-    """Group the steps into waves that can each be applied at once, all reads before all writes, with the same result.
-
-    A step comes after the last write to its own pair and to its next state, and not before a read of its own state.
-    """
-    nowhere = index.n_pairs
-    states = np.searchsorted(index.pair_states, index.pair_states)[index.pairs]
-    next_states = np.where(index.next_starts < index.next_stops, index.next_starts, nowhere)
-    pair_written, state_written, state_read = ([0] * (nowhere + 1) for _ in range(3))
-    wave_of = []
-    for pair, state, next_state in zip(*map(memoryview, (index.pairs, states, next_states))):
-        wave = pair_written[pair] = max(pair_written[pair] + 1, state_written[next_state] + 1, state_read[state])
-        if wave > state_written[state]:
-            state_written[state] = wave
-        if wave > state_read[next_state]:
-            state_read[next_state] = wave
-        wave_of.append(wave)
-    return np.split(np.argsort(wave_of), np.cumsum(np.bincount(wave_of))[1:-1])
-
-
-def _apply_in_waves(
-    opened: np.ndarray, index: StateIndex, rewards: np.ndarray, overwrites: np.ndarray, alphas: np.ndarray, gammas: np.ndarray
-) -> np.ndarray:
-    """The same rule for many settings and many steps at a time. A last row of zeros stands for untried actions."""
-    q = np.vstack([opened, np.zeros(len(alphas))])
-    ahead = index.next_starts[:, None] + np.arange((index.next_stops - index.next_starts).max() + 1)
-    filler = np.where((index.floors == 0) | (index.next_starts == index.next_stops), index.n_pairs, index.next_starts)
-    ahead = np.where(ahead < index.next_stops[:, None], ahead, filler[:, None])
-    for wave in _waves(index):
-        pairs = index.pairs[wave]
-        values, targets = q[pairs], rewards[wave, None] + gammas * q[ahead[wave]].max(axis=1)
-        q[pairs] = np.where(overwrites[wave, None], targets, values + alphas * (targets - values))
-    return q[:-1]

@@ -1,0 +1,62 @@
+"""The Q-learning update rule on one slice of steps, inside a task."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from fitloom.operators.state_index import StateIndex
+
+
+@dataclass(frozen=True)
+class Updates:
+    """Steps in the order in which they apply. Values are a matrix with a row per pair and a column per setting."""
+
+    index: StateIndex
+    rewards: np.ndarray
+    overwrites: np.ndarray
+
+    def apply(self, values: np.ndarray, alphas: np.ndarray, gammas: np.ndarray) -> np.ndarray:
+        """The values after all steps."""
+        if len(alphas) == 1:
+            return np.array(self._one_by_one(values[:, 0].tolist(), alphas.item(), gammas.item()))[:, None]
+        return self._in_waves(values, alphas, gammas)
+
+    def _one_by_one(self, q: list[float], alpha: float, gamma: float) -> list[float]:
+        index = self.index
+        columns = (index.pairs, self.rewards, index.next_starts, index.next_stops, index.floors, self.overwrites)
+        for pair, reward, start, stop, floor, overwrite in zip(*map(memoryview, columns)):
+            target = reward + gamma * max(floor, *q[start:stop]) if start < stop else reward
+            q[pair] = target if overwrite else q[pair] + alpha * (target - q[pair])
+        return q
+
+    def _in_waves(self, values: np.ndarray, alphas: np.ndarray, gammas: np.ndarray) -> np.ndarray:
+        """Many settings and many steps at a time. A last row of zeros stands for untried actions."""
+        index, q = self.index, np.vstack([values, np.zeros(len(alphas))])
+        starts, stops = index.next_starts[:, None], index.next_stops[:, None]
+        ahead = starts + np.arange((stops - starts).max() + 1)
+        filler = np.where((index.floors[:, None] == 0) | (starts == stops), index.n_pairs, starts)
+        ahead = np.where(ahead < stops, ahead, filler)
+        for wave in self._waves():
+            pairs = index.pairs[wave]
+            current, targets = q[pairs], self.rewards[wave, None] + gammas * q[ahead[wave]].max(axis=1)
+            q[pairs] = np.where(self.overwrites[wave, None], targets, current + alphas * (targets - current))
+        return q[:-1]
+
+    def _waves(self) -> list[np.ndarray]:
+        """Groups of steps that can each be applied at once, all reads before all writes, with the same result.
+
+        A step comes after the last write to its own pair and to its next state, and not before a read of its state.
+        """
+        index, nowhere = self.index, self.index.n_pairs
+        states = np.searchsorted(index.pair_states, index.pair_states)[index.pairs]
+        next_states = np.where(index.next_starts < index.next_stops, index.next_starts, nowhere)
+        pair_written, state_written, state_read = ([0] * (nowhere + 1) for _ in range(3))
+        wave_of = []
+        for pair, state, next_state in zip(*map(memoryview, (index.pairs, states, next_states))):
+            wave = pair_written[pair] = max(pair_written[pair] + 1, state_written[next_state] + 1, state_read[state])
+            if wave > state_written[state]:
+                state_written[state] = wave
+            if wave > state_read[next_state]:
+                state_read[next_state] = wave
+            wave_of.append(wave)
+        return np.split(np.argsort(wave_of), np.cumsum(np.bincount(wave_of))[1:-1])

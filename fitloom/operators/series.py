@@ -93,11 +93,12 @@ def forecast_table(trends: DataFrame, horizon: range) -> DataFrame:
 def milestones(trends: DataFrame, goals: Mapping[str, float], horizon: range) -> DataFrame:
     """Per series the first month of the horizon whose forecast reaches its measure's goal, and the last forecast."""
     log_goals = constant({name: math.log(goal) - _LOG_GOAL_SLACK for name, goal in goals.items()}, "map<string,double>")
+    reached = "array_min(filter(months, month -> line.intercept + line.slope * month >= log_goal))"
     return (
         trends.unpivot("list_id", list(goals), "measure", "line")
         .where("line.slope IS NOT NULL")
         .withColumns({"log_goal": F.element_at(log_goals, F.col("measure")), "months": months_of(horizon)})
-        .withColumn("reached_month", F.expr("array_min(filter(months, m -> line.intercept + line.slope * m >= log_goal))"))
+        .withColumn("reached_month", F.expr(reached))
         .select(
             *SERIES_KEYS,
             "reached_month",

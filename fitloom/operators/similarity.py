@@ -88,7 +88,11 @@ def close_pairs(
     def search(tile: _Tile) -> Found:
         only_ascending = unordered and tile.is_diagonal
         for seekers, offers, cosines in tile.cosines(only_ascending):
-            cells = np.flatnonzero(cosines >= floor)
+            is_close = cosines >= floor
+            if tile.earlier_codes.size and np.count_nonzero(is_close) > is_close.size // 8:
+                # A dense cluster has nearly all met in the first table; drop that before any work per pair.
+                is_close &= tile.earlier_codes[seekers, :1] != tile.earlier_codes[offers, 0]
+            cells = np.flatnonzero(is_close)
             a, b = seekers[cells // len(offers)], offers[cells % len(offers)]
             distances = rounded_distances(cosines.ravel()[cells])
             keep = (distances < max_distance) & ((a < b) | (not only_ascending))

@@ -101,13 +101,13 @@ def train(shards: DataFrame, settings: Settings) -> DataFrame:
 
 
 def evaluate(networks: DataFrame, shards: DataFrame, settings: Settings) -> DataFrame:
-    """Judge every saved epoch on the held-out transitions, all in one pass.
+    """Score every saved epoch on the held-out transitions, all in one pass.
 
     ``test_mae`` is the temporal-difference error, ``legal_share`` how often the greedy cell is free, and
     ``win_share`` how often the best free cell is the logged one in positions where that move won.
     """
 
-    def judge(network: Network, shard: _Shard) -> np.ndarray:
+    def score(network: Network, shard: _Shard) -> np.ndarray:
         values, rows = network.forward(shard.planes)[1], np.arange(len(shard.actions))
         free, won = shard.planes[:, -values.shape[1] :], shard.rewards > 0
         error = np.abs(values[rows, shard.actions] - network.targets(shard, settings.gamma)).sum()
@@ -116,7 +116,7 @@ def evaluate(networks: DataFrame, shards: DataFrame, settings: Settings) -> Data
 
     epoch = [*NETWORK_KEYS, "epoch_no"]
     scores = (
-        _per_shard(_beside(shards.where("held_out"), networks), epoch, settings, judge)
+        _per_shard(_beside(shards.where("held_out"), networks), epoch, settings, score)
         .groupBy(*epoch)
         .agg(
             *expressions(

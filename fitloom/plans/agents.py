@@ -61,8 +61,11 @@ def q_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn every agent's values under 42 settings in one replay, score each on its test steps and mark the best."""
     steps, grid = _steps(spark, data_dir), Grid(gamma=GAMMAS, alpha=ALPHAS)
     learning = QLearning(["agent_id"], STEP_ORDER, grid.values_of("alpha"), grid.values_of("gamma"))
-    returns = per_key(steps, "agent_id", lambda rows, hot: policies.pair_returns(episodes.with_returns(rows, "test", hot)))
-    return policies.score_settings(learning.replay(training_steps(steps)), returns, grid)
+
+    def returns(rows: DataFrame, hot: bool) -> DataFrame:
+        return policies.pair_returns(episodes.with_returns(rows, "test", hot))
+
+    return policies.score_settings(learning.replay(training_steps(steps)), per_key(steps, "agent_id", returns), grid)
 
 
 def q_iteration(spark: SparkSession, data_dir: str, gamma: float = GAMMA, sweeps: int = 12) -> DataFrame:
@@ -71,7 +74,8 @@ def q_iteration(spark: SparkSession, data_dir: str, gamma: float = GAMMA, sweeps
     def edges(steps: DataFrame, hot: bool) -> DataFrame:
         return value_iteration.transition_edges(training_steps(steps).drop("acted_at").distinct(), ["agent_id"])
 
-    return value_iteration.sweep_values(per_key(_steps(spark, data_dir), "agent_id", edges), ["agent_id"], gamma, sweeps)
+    graphs = per_key(_steps(spark, data_dir), "agent_id", edges)
+    return value_iteration.sweep_values(graphs, ["agent_id"], gamma, sweeps)
 
 
 def greedy_policy(spark: SparkSession, data_dir: str) -> DataFrame:

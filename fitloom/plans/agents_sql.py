@@ -30,7 +30,8 @@ results AS (
     SELECT rule_set, config_no, gamma, alpha, epsilon, count(reward) AS n_episodes, avg(reward) AS mean_reward
     FROM (FROM grid, (SELECT DISTINCT rule_set FROM steps))
     LEFT JOIN (FROM episodes WHERE phase = 'test') USING (rule_set, gamma, alpha, epsilon) GROUP BY ALL)
-SELECT *, n_episodes > 0 AND row_number() OVER (PARTITION BY rule_set ORDER BY mean_reward DESC, config_no) = 1 AS is_best
+SELECT *, n_episodes > 0
+          AND row_number() OVER (PARTITION BY rule_set ORDER BY mean_reward DESC, config_no) = 1 AS is_best
 FROM results"""
 
 REPLAY_BUFFERS = f"""{_STEPS}
@@ -41,10 +42,12 @@ FROM steps WHERE phase = 'train' QUALIFY push_no >= count(*) OVER (PARTITION BY
 SWEPT_VALUES = f"""{_STEPS},
 training AS (FROM steps WHERE phase = 'train' AND isfinite(reward)),
 swept(sweep, agent_id, state_key, action_no, q, n_steps) AS (
-    SELECT 1, agent_id, state_key, action_no, avg(reward), count(*) FROM training GROUP BY agent_id, state_key, action_no
+    SELECT 1, agent_id, state_key, action_no, avg(reward), count(*)
+    FROM training GROUP BY agent_id, state_key, action_no
     UNION ALL
     SELECT sweep + 1, t.agent_id, t.state_key, action_no,
-           avg(reward + 0.9 * CASE WHEN done OR best IS NULL THEN 0 WHEN tried < n_actions THEN greatest(best, 0) ELSE best END),
+           avg(reward + 0.9 * CASE WHEN done OR best IS NULL THEN 0
+                                   WHEN tried < n_actions THEN greatest(best, 0) ELSE best END),
            count(*)
     FROM training t
     LEFT JOIN (SELECT agent_id, state_key, max(q) AS best, count(*) AS tried FROM swept GROUP BY ALL) v
@@ -59,7 +62,9 @@ visits AS (
     FROM steps QUALIFY phase = 'train'),
 action_values AS (
     SELECT agent_id, state_key, action::INT AS best_action,
-           coalesce(sum(episode_return) FILTER (action_no = action) / count(*) FILTER (action_no = action), 0) AS best_value,
+           coalesce(sum(episode_return) FILTER (action_no = action) / count(*) FILTER (action_no = action), 0)
+               AS best_value,
            count(*) AS n_visits
     FROM visits JOIN range(3) t(action) ON action < n_actions GROUP BY ALL)
-FROM action_values QUALIFY row_number() OVER (PARTITION BY agent_id, state_key ORDER BY best_value DESC, best_action) = 1"""
+FROM action_values
+QUALIFY row_number() OVER (PARTITION BY agent_id, state_key ORDER BY best_value DESC, best_action) = 1"""

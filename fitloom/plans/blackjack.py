@@ -30,8 +30,8 @@ def _counted_hands(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
 
 def blackjack_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score both sides of every whole hand and settle it, with naturals and doubling."""
-    flags = ["usable_ace", "is_bust", "is_natural", "doubled"]
-    return _hands(spark, data_dir).where("is_whole").select(*HAND_KEYS, "player_total", "dealer_total", *flags, "reward")
+    scores = ["player_total", "dealer_total", "usable_ace", "is_bust", "is_natural", "doubled"]
+    return _hands(spark, data_dir).where("is_whole").select(*HAND_KEYS, *scores, "reward")
 
 
 def blackjack_strategy_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

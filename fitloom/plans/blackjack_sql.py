@@ -25,7 +25,8 @@ hands AS (
 counts AS (
     SELECT *, sum(counted) OVER (PARTITION BY table_id, shoe_no ORDER BY hand_no) AS count_after,
            count_after - counted AS count_before
-    FROM (SELECT *, (sum(starts_shoe::INT) OVER (PARTITION BY table_id ORDER BY hand_no))::BIGINT AS shoe_no FROM hands))"""
+    FROM (SELECT *, (sum(starts_shoe::INT) OVER (PARTITION BY table_id ORDER BY hand_no))::BIGINT AS shoe_no
+          FROM hands))"""
 
 SETTLEMENTS = f"{_HANDS} SELECT * EXCLUDE (dealer_card, dealer_weight) FROM settled"
 

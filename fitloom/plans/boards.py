@@ -125,7 +125,7 @@ def board_network_training(
     learning_rate: float = value_networks.Settings.learning_rate,
     shard_rows: int = value_networks.Settings.shard_rows,
 ) -> DataFrame:
-    """Train plain and dueling value networks for both players on self-play, and judge every epoch on the test games.
+    """Train plain and dueling value networks for both players on self-play, and score every epoch on the test games.
 
     The weights of every network and epoch are saved.
     """

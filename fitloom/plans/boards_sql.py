@@ -2,10 +2,13 @@
 
 _GAMES = """
 WITH RECURSIVE moves AS (
-    SELECT *, if(row_i BETWEEN 0 AND n_rows - 1 AND col_j BETWEEN 0 AND n_cols - 1, row_i * n_cols + col_j, NULL) AS cell,
-           if(len(net_scores) = n_rows * n_cols AND len(list_filter(net_scores, lambda v: isfinite(v))) = len(net_scores),
+    SELECT *,
+           if(row_i BETWEEN 0 AND n_rows - 1 AND col_j BETWEEN 0 AND n_cols - 1, row_i * n_cols + col_j, NULL) AS cell,
+           if(len(net_scores) = n_rows * n_cols
+              AND len(list_filter(net_scores, lambda v: isfinite(v))) = len(net_scores),
               net_scores::DOUBLE[], NULL) AS scores,
-           list_transform(scores, lambda v: v + if(isfinite(net_value), net_value - list_avg(scores), 0)) AS action_values
+           list_transform(scores, lambda v: v + if(isfinite(net_value), net_value - list_avg(scores), 0))
+               AS action_values
     FROM board_moves QUALIFY row_number() OVER (PARTITION BY game_id, move_no) = 1),
 checked AS (
     SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY move_no) AS turn,
@@ -29,7 +32,8 @@ counted AS (
                   (coalesce(players[list_position(cells, c)], 0) + 1)::VARCHAR), 'string_agg', '') AS key_after
     FROM events QUALIFY turn <= coalesce(min(turn) FILTER (event IS NOT NULL) OVER (PARTITION BY game_id), turn)),
 played AS (
-    SELECT *, coalesce(lag(key_after) OVER (PARTITION BY game_id ORDER BY turn), repeat('1', n_rows * n_cols)) AS state_key
+    SELECT *, coalesce(lag(key_after) OVER (PARTITION BY game_id ORDER BY turn),
+           repeat('1', n_rows * n_cols)) AS state_key
     FROM counted),
 games AS (
     SELECT *, coalesce(event, 'unfinished') AS ending, if(event = 'win', player, NULL) AS winner
@@ -48,7 +52,8 @@ SELECT game_id, ending, if(event IS NULL, NULL, move_no) AS end_move,
 FROM games"""
 
 POSITIONS = f"""{_GAMES}
-SELECT game_id, move_no, state_key, list_filter(range(n_rows * n_cols), lambda c: state_key[c + 1] = '1')::INT[] AS free_cells,
+SELECT game_id, move_no, state_key,
+       list_filter(range(n_rows * n_cols), lambda c: state_key[c + 1] = '1')::INT[] AS free_cells,
        cell AS action_no, if(illegal, NULL, len(list_filter(free_cells, lambda c: c < cell)))::INT AS free_index
 FROM played"""
 
@@ -92,7 +97,8 @@ swept(sweep, pool, state_key, cell, n_steps, q) AS (
         ON v.pool = t.pool AND v.state_key = t.successor,
         (SELECT DISTINCT sweep FROM swept WHERE sweep < (SELECT max(turn) FROM played))
     GROUP BY sweep, t.pool, t.state_key, cell)
-SELECT pool[1] AS n_rows, pool[2] AS n_cols, pool[3] AS n_win, pool[4] AS player, state_key, cell AS action_no, n_steps, q
+SELECT pool[1] AS n_rows, pool[2] AS n_cols, pool[3] AS n_win, pool[4] AS player,
+       state_key, cell AS action_no, n_steps, q
 FROM swept WHERE sweep = (SELECT max(turn) FROM played)"""
 
 DUELING_VALUES = f"""{_GAMES}

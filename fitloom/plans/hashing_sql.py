@@ -57,7 +57,8 @@ FROM buckets GROUP BY ALL"""
 RECALL = f"""{_FEATURES}, {_KEYS}, {_LENGTHS},
 compared AS (
     SELECT bits, {_share_bucket("h", "k", "bits")} AS is_candidate,
-           row_number() OVER (PARTITION BY bits, dataset_id ORDER BY {_distance("h.v", "k.v")}, h.vec_id) <= 10 AS is_true
+           row_number() OVER (PARTITION BY bits, dataset_id ORDER BY {_distance("h.v", "k.v")}, h.vec_id) <= 10
+               AS is_true
     FROM hashed h JOIN keys k USING (dataset_id), lengths WHERE h.vec_id != k.vec_id)
 SELECT bits, count(*) FILTER (is_candidate) AS n_candidates, count(*) FILTER (is_true) AS n_true,
        count(*) FILTER (is_candidate AND is_true) AS n_found

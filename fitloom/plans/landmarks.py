@@ -13,7 +13,6 @@ from fitloom.operators import geometry, images, inference, landmark_model, landm
 from fitloom.operators.experiments import Experiment
 from fitloom.operators.frames import spread
 from fitloom.operators.least_squares import Schedule
-from fitloom.operators.ordering import first_rows
 from fitloom.operators.sampling import BATCH_SIZE, sample_per_key, split_name
 from fitloom.sources import landmark_files
 from fitloom.sources.files import save_by_status
@@ -82,7 +81,8 @@ def landmark_annotations_load(
     else:
         landmark_files.write_numbered_lines(body_lines(spread(_lines(spark, data_dir)), ANNOTATIONS), f"{folder}/tsv")
         lines = landmark_files.read_numbered_lines(spark, f"{folder}/tsv")
-    checked = images.mark_listed(landmark_files.parse_annotations(lines), _images(spark, data_dir), "listed").selectExpr(
+    parsed = images.mark_listed(landmark_files.parse_annotations(lines), _images(spark, data_dir), "listed")
+    checked = parsed.selectExpr(
         "line_no", "file_name", "if(status = 'ok' AND NOT listed, 'no_image', status) AS status", "coords"
     )
     bounds = [f"int(array_{end}(points.{axis})) AS {axis}_{end}" for end in ("min", "max") for axis in "xy"]
@@ -147,15 +147,13 @@ def landmark_affine_augment(spark: SparkSession, data_dir: str, seed: int = SEED
 def landmark_subset_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 16) -> DataFrame:
     """Cut a trial data set: the header and first lines of both files, and the listing of their photos that exist."""
     folder = run_folder(spark, "subset", out_dir)
-    lines = _lines(spark, data_dir).where(F.col("source_file").isin(*PHOTO_FOLDERS)).where("line_no >= 0")
-    subset = checkpoint(
-        landmark_files.with_photo_names(first_rows(lines, ["source_file", F.signum("line_no")], ["line_no"], n))
-    )
+    subset = checkpoint(landmark_files.with_photo_names(landmark_files.first_lines(_lines(spark, data_dir), n)))
     landmark_files.write_small_sources(subset, f"{folder}/lines")
     taken = subset.where("line_no > 0")
     existing = _images(spark, data_dir).join(F.broadcast(taken.select("file_path")), "file_path", "semi")
     listing = save_table(existing.select("file_path", "byte_size", "width", "height"), f"{folder}/photos")
-    return images.mark_listed(taken, listing, "image_found").select("source_file", "line_no", "file_name", "image_found")
+    checked = images.mark_listed(taken, listing, "image_found")
+    return checked.select("source_file", "line_no", "file_name", "image_found")
 
 
 def landmark_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

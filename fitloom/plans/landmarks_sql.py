@@ -52,7 +52,8 @@ SELECT line_no, file_name,
        if(status = 'ok' AND file_path NOT IN (SELECT file_path FROM image_files), 'no_image', status) AS status,
        x_min, y_min, x_max, y_max
 FROM annotations LEFT JOIN (
-    SELECT line_no, min(x) AS x_min, min(y) AS y_min, max(x) AS x_max, max(y) AS y_max FROM annotated_points GROUP BY ALL
+    SELECT line_no, min(x) AS x_min, min(y) AS y_min, max(x) AS x_max, max(y) AS y_max
+    FROM annotated_points GROUP BY ALL
 ) USING (line_no)"""
 
 REQUEST_STATUSES = f"""{_INPUTS}
@@ -94,7 +95,8 @@ SELECT model_name, count(*) AS n_samples, avg(mse) AS mse, avg(mae) AS mae,
 FROM samples s GROUP BY model_name"""
 
 PROBE_PREDICTIONS = f"""{_INPUTS},
-weights AS (SELECT o, list_transform(range(192), lambda j: ((31 * o + 17 * j) % 41 - 20) / 100) AS w FROM range(1942) t(o)),
+weights AS (
+    SELECT o, list_transform(range(192), lambda j: ((31 * o + 17 * j) % 41 - 20) / 100) AS w FROM range(1942) t(o)),
 inputs AS MATERIALIZED (
     SELECT *, list_transform(pixels, lambda entry: (entry / 255 - 0.5) / 0.5) AS input
     FROM photos WHERE len(pixels) = 192 AND list_count(pixels) = 192)

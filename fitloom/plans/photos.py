@@ -20,7 +20,8 @@ def export_crops(photos: DataFrame, data_dir: str, out_dir: str | None = None) -
     Returns what was written; ``byte_size`` is null where the photo could not be decoded.
     """
     spark = photos.sparkSession
-    faces = landmarks.photo_geometry(read_table(spark, data_dir, "image_files").where("startswith(file_path, 'faces/')"))
+    images = read_table(spark, data_dir, "image_files")
+    faces = landmarks.photo_geometry(images.where("startswith(file_path, 'faces/')"))
     annotated = one_row_per_plate(parse_marks(read_table(spark, data_dir, "plate_marks")))
     regions = crops.plate_regions(annotated).unionByName(crops.face_regions(faces), allowMissingColumns=True)
     saved = save_table(crops.cut_crops(photos, regions), f"{run_folder(spark, 'crops', out_dir)}/crops", ["kind"])
@@ -44,7 +45,8 @@ def train_plate_networks(
     regions = crops.plate_regions(one_row_per_plate(records).withColumn("split_name", split))
     cut = crops.cut_crops(photos, regions.where("kind = 'straightened'"))
     plate_networks.train_reader(cut, read_alphabet(spark, alphabet_file), reader, schedule)
-    return detector.metrics().selectExpr("'detector' AS network", "*").union(reader.metrics().selectExpr("'reader'", "*"))
+    detector_log = detector.metrics().selectExpr("'detector' AS network", "*")
+    return detector_log.union(reader.metrics().selectExpr("'reader' AS network", "*"))
 
 
 def detect_plates(photos: DataFrame, model_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ def _decoded(logits: str) -> str:
 
 
 _INPUTS = f"""
-WITH documents AS (SELECT mark_id, CASE WHEN json_valid(record_json) THEN record_json::JSON END AS doc FROM plate_marks),
+WITH documents AS (
+    SELECT mark_id, CASE WHEN json_valid(record_json) THEN record_json::JSON END AS doc FROM plate_marks),
 records AS (
     SELECT mark_id,
            CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
@@ -43,10 +44,12 @@ detections AS (
 logits AS (
     SELECT det_id, {_usable("logits_box")} AS of_box, {_usable("logits_quad")} AS of_quad,
            if(of_quad IS NULL, NULL,
-              list_transform(of_box, lambda step, t: list_transform(step, lambda v, c: v::DOUBLE + of_quad[t][c]))) AS of_sum
+              list_transform(of_box, lambda step, t:
+                  list_transform(step, lambda v, c: v::DOUBLE + of_quad[t][c]))) AS of_sum
     FROM detections),
 texts AS (
-    SELECT det_id, {_decoded("of_box")} AS box_text, {_decoded("of_quad")} AS quad_text, {_decoded("of_sum")} AS sum_text
+    SELECT det_id, {_decoded("of_box")} AS box_text, {_decoded("of_quad")} AS quad_text,
+           {_decoded("of_sum")} AS sum_text
     FROM logits),
 readings AS (
     SELECT file_path, string_agg(coalesce(sum_text, box_text, quad_text), ' ' ORDER BY trunc(x_min), det_id) AS plates,
@@ -80,7 +83,8 @@ TEXT_SAMPLES = f"""{_INPUTS}
 SELECT mark_id, plate_no, boxed, file_path,
        if(boxed, list_transform([list_min(xs), list_min(ys), list_max(xs), list_max(ys)], lambda v: greatest(v, 0)),
           flatten(clipped)) AS coords,
-       plate_text, list_transform(range(length(plate_text)), lambda i: instr({_ALPHABET}, plate_text[i + 1])::INT) AS seq,
+       plate_text,
+       list_transform(range(length(plate_text)), lambda i: instr({_ALPHABET}, plate_text[i + 1])::INT) AS seq,
        length(plate_text)::INT AS seq_len
 FROM plates, (VALUES (false), (true)) t(boxed) WHERE plate_text IS NOT NULL"""
 
@@ -104,7 +108,8 @@ RECTIFIED_PLATES = _INPUTS + _straightened("mark_id, plate_no", "SELECT *, clipp
 CROP_GEOMETRY = _INPUTS + _straightened(
     "det_id, label_name, from_box",
     """SELECT det_id, if(label_no = 1, 'plate', NULL) AS label_name,
-              NOT coalesce(len(corners) = 4 AND len(list_filter(corners, lambda p: len(p) = 2 AND list_count(p) = 2)) = 4,
+              NOT coalesce(len(corners) = 4
+                           AND len(list_filter(corners, lambda p: len(p) = 2 AND list_count(p) = 2)) = 4,
                            false) AS from_box,
               list_select(
                   if(from_box, [[trunc(x_min), trunc(y_min)], [trunc(x_max), trunc(y_min)],

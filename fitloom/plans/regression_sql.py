@@ -8,7 +8,9 @@ def _descent(examples: str) -> str:
     return f"""
 WITH RECURSIVE {examples},
 entries AS (SELECT grp, vec_id, unnest(range(34)) AS i, unnest(x || [y]) AS v FROM examples),
-products AS (SELECT grp, a.i, b.i AS j, avg(a.v * b.v) AS m FROM entries a JOIN entries b USING (grp, vec_id) GROUP BY ALL),
+products AS (
+    SELECT grp, a.i, b.i AS j, avg(a.v * b.v) AS m
+    FROM entries a JOIN entries b USING (grp, vec_id) GROUP BY ALL),
 moment_rows AS (SELECT grp, i, list(m ORDER BY j) AS m FROM products GROUP BY ALL),
 moments AS (SELECT grp, list(m ORDER BY i) AS m FROM moment_rows GROUP BY ALL),
 path(grp, updates, w) AS (
@@ -28,7 +30,8 @@ def _examples(group: str) -> str:
 
 PREDICTIONS = f"""{_descent(_examples("0"))}
 SELECT vec_id,
-       CASE WHEN {USABLE_FEATURES} THEN list_dot_product(features || [1::DOUBLE], (SELECT w FROM model)) END AS prediction
+       CASE WHEN {USABLE_FEATURES}
+            THEN list_dot_product(features || [1::DOUBLE], (SELECT w FROM model)) END AS prediction
 FROM feature_vectors WHERE response IS NULL"""
 
 WEIGHTS = f"""{_descent(_examples("0"))}
@@ -51,7 +54,8 @@ split AS (
     FROM feature_vectors WHERE {USABLE_FEATURES} AND isfinite(response)),
 cells AS (SELECT vec_id, split_name, unnest(range(33)) AS i, unnest(entries) AS v FROM split),
 scales AS (
-    SELECT i, avg(v) AS mean, if(min(v) = max(v), 1, stddev_pop(v)) AS std FROM cells WHERE split_name = 'train' GROUP BY i),
+    SELECT i, avg(v) AS mean, if(min(v) = max(v), 1, stddev_pop(v)) AS std
+    FROM cells WHERE split_name = 'train' GROUP BY i),
 scaled AS (
     SELECT 0 AS grp, vec_id, split_name, list((v - mean) / std ORDER BY i) FILTER (i < 32) || [1::DOUBLE] AS x,
            max((v - mean) / std) FILTER (i = 32) AS y, max(std) FILTER (i = 32) AS unit

@@ -3,7 +3,8 @@
 _NODES = """
 WITH used AS (SELECT DISTINCT * FROM search_rollouts WHERE outcome IS NOT NULL AND list_count(cells) = len(cells)),
 nodes AS (
-    SELECT search_id, cells[1:depth] AS path, coalesce(array_to_string(path, '/'), '') AS node_path, depth::INT AS depth,
+    SELECT search_id, cells[1:depth] AS path, coalesce(array_to_string(path, '/'), '') AS node_path,
+           depth::INT AS depth,
            count(*) AS visits, sum(outcome * (-1) ** (len(cells) - depth))::BIGINT AS q
     FROM (SELECT *, unnest(range(len(cells) + 1)) AS depth FROM used) GROUP BY ALL)"""
 

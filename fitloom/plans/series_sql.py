@@ -27,13 +27,15 @@ lines AS (
            regr_intercept(ln(actual), month_index) AS intercept
     FROM series WHERE measure != 'total' GROUP BY ALL HAVING count(*) >= 2),
 horizon AS (SELECT unnest(range(336, 391, 6))::INT AS month_index),
-forecasts AS (SELECT list_id, measure, month_index, exp(intercept + slope * month_index) AS forecast FROM lines, horizon)"""
+forecasts AS (
+    SELECT list_id, measure, month_index, exp(intercept + slope * month_index) AS forecast FROM lines, horizon)"""
 
 CHECKED_ROWS = f"{_ROWS} FROM checked"
 
 FORECASTS = f"""{_ROWS}
 SELECT list_id, month_index, 1993 + month_index / 12 AS year_point,
-       max(forecast) FILTER (measure = 'first') AS first_forecast, max(forecast) FILTER (measure = 'last') AS last_forecast
+       max(forecast) FILTER (measure = 'first') AS first_forecast,
+       max(forecast) FILTER (measure = 'last') AS last_forecast
 FROM (SELECT DISTINCT list_id, horizon.month_index FROM checked, horizon WHERE status = 'ok')
 LEFT JOIN forecasts USING (list_id, month_index) GROUP BY list_id, month_index"""
 

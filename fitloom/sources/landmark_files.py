@@ -14,7 +14,9 @@ from fitloom.functions.numeric import has_null_entry
 from fitloom.functions.points import N_POINTS
 from fitloom.operators.frames import evaluate_once
 from fitloom.operators.joins import broadcast_if_small
+from fitloom.operators.ordering import first_rows
 from fitloom.sources.files import EXACT_CSV_OPTIONS
+from fitloom.storage import checkpoint
 
 ANNOTATIONS, REQUESTS = "landmarks.csv", "test_points.csv"
 PHOTO_FOLDERS = {ANNOTATIONS: "faces/train/images/", REQUESTS: "faces/test/images/"}
@@ -31,16 +33,17 @@ _NAME_AND_INTEGER_LIST = rf"\A[^\t]*+\t[ \r\n]*+\[(?:{_JSON_INTEGER}(?:,{_JSON_I
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read plain text files as numbered lines.
 
-    Large files are read in parallel splits. A first pass counts the lines of each split, which gives every split the
-    number of its first line, so the text itself is never sorted.
+    Large files are read in parallel splits. Counting the lines of each gives every split the number of its first line,
+    so the text itself is never sorted. The splits are checkpointed, as they depend on how many executors are alive.
     """
-    lines = spark.read.text(path).selectExpr(
+    splits = spark.read.text(path).selectExpr(
         "value AS line_text",
         "_metadata.file_name AS source_file",
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _split",
         "monotonically_increasing_id() AS _row",
     )
+    lines = checkpoint(splits)
     shifts, _ = broadcast_if_small(
         lines.groupBy("_file", "_split")
         .agg(F.expr("min(_row) AS first_row"), F.expr("count(*) AS n"))
@@ -80,6 +83,19 @@ def body_lines(lines: DataFrame, source_file: str) -> DataFrame:
     return lines.where((F.col("source_file") == source_file) & F.expr("line_no > 0"))
 
 
+def first_lines(lines: DataFrame, n: int) -> DataFrame:
+    """The header and the first ``n`` lines of both sources.
+
+    The line numbers alone give each source's cut-off, which then lets the scan skip nearly all of the text.
+    """
+    numbers = lines.where(F.col("source_file").isin(*PHOTO_FOLDERS)).where("line_no >= 0").drop("line_text")
+    firsts = first_rows(numbers, ["source_file", F.signum("line_no")], ["line_no"], n)
+    is_taken = F.lit(False)
+    for source_file, last_line in firsts.groupBy("source_file").max("line_no").collect():
+        is_taken |= (F.col("source_file") == source_file) & F.col("line_no").between(0, last_line)
+    return lines.where(is_taken).repartition(1)
+
+
 def parse_annotations(lines: DataFrame) -> DataFrame:
     """``line_no, file_name, file_path, status, coords`` for every annotation line.
 

@@ -16,7 +16,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def read_alphabet(spark: SparkSession, path: str | None = None) -> str:
     """The first line of a text file, by default of the one that ships with the package."""
-    content = read_bytes(spark, path) if path else resources.files(__package__).joinpath("plate_alphabet.txt").read_bytes()
+    shipped = resources.files(__package__) / "plate_alphabet.txt"
+    content = read_bytes(spark, path) if path else shipped.read_bytes()
     alphabet = content.decode("utf-8-sig").partition("\n")[0].rstrip("\r")
     if not alphabet:
         raise ValueError(f"the first line of {path} is empty")
@@ -26,12 +27,12 @@ def read_alphabet(spark: SparkSession, path: str | None = None) -> str:
 def read_marks_file(spark: SparkSession, path: str) -> DataFrame:
     """``mark_id, record_json`` from multi-line files that each hold one JSON array of records.
 
-    Ids are unique and rise with the position in a file.
+    A record's id is a hash of its file's path plus its position, so later records of a file count as newer.
     """
-    records = spark.read.text(path, wholetext=True).select(
-        F.explode(F.from_json("value", "array<string>", {**_STRICT_JSON, "mode": "FAILFAST"})).alias("record_json")
-    )
-    return records.selectExpr("monotonically_increasing_id() AS mark_id", "record_json")
+    records = F.from_json("value", "array<string>", {**_STRICT_JSON, "mode": "FAILFAST"})
+    first_id = F.expr("shiftright(xxhash64(_metadata.file_path), 1) AS first_id")
+    numbered = spark.read.text(path, wholetext=True).select(first_id, F.posexplode(records))
+    return numbered.selectExpr("first_id + pos AS mark_id", "col AS record_json")
 
 
 def parse_marks(marks: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def parse_marks(marks: DataFrame) -> DataFrame:
     entries = f"transform(entries, (entry, i) -> named_struct('plate_no', i, 'box', {box}, 'text', {text}))"
     plates = f"""transform(
         filter({entries}, plate -> {is_four_pairs_sql("plate.box")}),
-        plate -> named_struct('plate_no', plate.plate_no, 'outline', {from_pairs_sql("plate.box")}, 'text', plate.text))"""
+        plate -> struct(plate.plate_no AS plate_no, {from_pairs_sql("plate.box")} AS outline, plate.text AS text))"""
     status = """CASE
         WHEN record IS NULL THEN 'bad_json' WHEN file_path IS NULL THEN 'no_file' WHEN entries IS NULL THEN 'no_nums'
         ELSE 'ok' END"""

@@ -71,7 +71,7 @@ class BestEpochStream(StreamJob):
     """Each training's best checkpoint.
 
     A restarted training can worsen the epoch that led, so a running minimum is not enough. The validation losses are
-    kept, and the trainings that a batch touches are judged again.
+    kept, and the trainings that a batch touches are ranked again.
     """
 
     source_table, arrival_column = "loss_log", "logged_at"

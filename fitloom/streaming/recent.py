@@ -87,7 +87,8 @@ class ReplayBufferStream(UpsertJob):
             "unix_micros(acted_at) AS acted_at",
             f"to_json(struct({', '.join(TRANSITION_COLUMNS)})) AS transition",
         )
-        return retain_per_key(steps, "agent_id", partial(_newest_steps, capacity=self.capacity), _as_lists, self.columns)
+        newest = partial(_newest_steps, capacity=self.capacity)
+        return retain_per_key(steps, "agent_id", newest, _as_lists, self.columns)
 
     def result(self) -> DataFrame:
         """One row per buffered step, with ``age`` 0 for the newest."""

@@ -19,7 +19,8 @@ from fitloom.sources.tables import SCHEMAS
 NOT_FINITE = (None, math.nan, math.inf, -math.inf)
 START = datetime(2024, 3, 1, tzinfo=UTC)
 FACES = ["a.jpg", "A.jpg", "b, \"c\".jpg", "лицо.jpg", "half.jpg", "flat.jpg", "unsized.jpg", "absent.jpg"]
-CARS = ["plates/test/19.jpg", "plates/test/198.jpg", "plates/test/a.b.png", "plates/train/1.jpg", "contest/test/x", "loose"]
+CARS = ["plates/test/19.jpg", "plates/test/198.jpg", "plates/test/a.b.png", "plates/train/1.jpg"]
+CARS += ["contest/test/x", "loose"]
 
 
 def _ids(rng: random.Random, n: int) -> list[int]:
@@ -68,7 +69,8 @@ def _embeddings(rng: random.Random) -> list[tuple]:
 
 
 def _perf_series(rng: random.Random) -> list[tuple]:
-    unreadable = (None, "", " ", "13/2001", "0/2001", "6/01", "006/2001", "06/2001\n", "\t06/2001", '"a", b\\', "x\r\ny")
+    unreadable = (None, "", " ", "13/2001", "0/2001", "6/01", "006/2001")
+    unreadable += ("06/2001\n", "\t06/2001", '"a", b\\', "x\r\ny")
     rows = []
     for list_id, length in zip(_ids(rng, 8), (1, 2, 3, 12, 14, 20, 40, 150)):
         for row_no in range(length):
@@ -144,7 +146,10 @@ def _plate_marks(rng: random.Random) -> list[tuple]:
         odd_corners = ([1, 2.0], [1, "2"], [1, None], [1], [1, 2, 3], None, [1, True])
         odd_boxes = (None, "box", box[:3], box + box[:1], [box[0]] * 4, *([*box[:3], odd] for odd in odd_corners))
         odd_texts = (None, 5, ["A"], "", "a123bc77", "А123ВС77", "A123BC77\n", "A 1\U0001f697", "Z000ZZ000")
-        fields = {"box": _sometimes(rng, box, *odd_boxes, share=0.3), "text": _sometimes(rng, "A1", *odd_texts, share=0.5)}
+        fields = {
+            "box": _sometimes(rng, box, *odd_boxes, share=0.3),
+            "text": _sometimes(rng, "A1", *odd_texts, share=0.5),
+        }
         return _sometimes(rng, fields, None, 3, [], {"box": box})
 
     records = [

@@ -8,12 +8,25 @@ from pyspark.sql import SparkSession
 
 from fitloom.session import build_session
 from tests import awkward_tables
+from tests.support import LIKE_LARGE_TABLES
+
+# Thousands of tiny jobs gain nothing from the optimising compiler, kept history or checksums of local state files.
+SHORT_JOB_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "3g",
+        **SHORT_JOB_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -44,16 +57,7 @@ def configure(spark):
 
 @pytest.fixture
 def many_partitions(configure) -> None:
-    """Treat even a few rows like a large table: several partitions, shuffle joins, and hot keys split."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": 5,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
-            "spark.fitloom.minHotKeyRows": 0,
-        }
-    )
+    configure(LIKE_LARGE_TABLES)
 
 
 @pytest.fixture(scope="session")

@@ -14,6 +14,15 @@ from fitloom.sources.tables import SCHEMAS, table_path
 
 RELATIVE_TOLERANCE = ABSOLUTE_TOLERANCE = 1e-9
 
+# Treat even a few rows like a large table: several partitions and batches, shuffle joins, and hot keys split.
+LIKE_LARGE_TABLES = {
+    "spark.sql.shuffle.partitions": 5,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
+    "spark.fitloom.minHotKeyRows": 0,
+}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the tables of ``data_dir`` as views."""

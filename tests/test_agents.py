@@ -45,11 +45,19 @@ def test_a_history_cut_into_parallel_slices_gives_the_same_values(spark, request
 def test_learning_goes_on_from_a_known_table(spark, awkward, slice_rows):
     steps, pair = training_steps(read_table(spark, awkward, "agent_steps")), ["agent_id", "state_key", "action_no"]
     early = QLearning(["agent_id"], STEP_ORDER, [0.2], [0.9]).replay(steps.where("hour(acted_at) < 4"))
-    late = QLearning(["agent_id"], STEP_ORDER, [0.2], [0.9], slice_rows).replay(steps.where("hour(acted_at) >= 4"), early)
+    resumed = QLearning(["agent_id"], STEP_ORDER, [0.2], [0.9], slice_rows)
+    late = resumed.replay(steps.where("hour(acted_at) >= 4"), early)
     merged = early.join(late, pair, "left_anti").unionByName(late)
     assert_q_table(single_setting(merged), *agent_q_tables(stored_rows(awkward, "agent_steps"), 0.2, 0.9))
 
 
+def test_without_the_terminal_mask_last_steps_look_ahead_too(spark, awkward):
+    steps = training_steps(read_table(spark, awkward, "agent_steps"), mask_terminal=False)
+    never_done = [{**step, "done": False} for step in stored_rows(awkward, "agent_steps")]
+    learned = QLearning(["agent_id"], STEP_ORDER, [0.1], [0.9]).replay(steps)
+    assert_q_table(single_setting(learned), *agent_q_tables(never_done, 0.1, 0.9))
+
+
 def test_grid_search_scores_every_setting(spark, any_tables):
     steps = distinct_steps(stored_rows(any_tables, "agent_steps"))
     returns, gaps = defaultdict(float), defaultdict(list)
@@ -75,7 +83,8 @@ def test_grid_search_scores_every_setting(spark, any_tables):
 def test_sweeps_by_joins_equal_sweeps_in_a_task(spark, awkward):
     steps = training_steps(read_table(spark, awkward, "agent_steps")).distinct()
     edges = value_iteration.transition_edges(steps, ["agent_id"])
-    assert_matches_sql(value_iteration.sweep_values(edges, ["agent_id"], 0.9, 12, max_task_edges=30), SWEPT_VALUES, awkward)
+    swept = value_iteration.sweep_values(edges, ["agent_id"], 0.9, 12, max_task_edges=30)
+    assert_matches_sql(swept, SWEPT_VALUES, awkward)
 
 
 def test_a_full_buffer_wraps_around(spark, awkward):

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state gives the same rows, names and types as DuckDB."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from fitloom.plans import (
@@ -28,7 +31,7 @@ from fitloom.plans import (
     training,
     training_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import LIKE_LARGE_TABLES, assert_matches_sql
 
 JOBS = {
     regression.linreg_train_and_score: regression_sql.PREDICTIONS,
@@ -106,6 +109,25 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark) -> Iterator[dict[Callable, Future]]:
+    """The selected jobs being compared on one set of tables, several at a time since planning uses one core."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for name, value in LIKE_LARGE_TABLES.items() if request.param == "awkward" else ():
+        session.conf.set(name, value)
+
+    def compare(job: Callable) -> None:
+        result = job(session, data_dir)
+        plan = result._jdf.queryExecution().sparkPlan().toString()
+        assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+        assert_matches_sql(result, JOBS[job], data_dir)
+
+    tests = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {test["job"]: pool.submit(compare, test["job"]) for test in tests if test["comparisons"] == request.param}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, any_tables, job):
-    assert_matches_sql(job(spark, any_tables), JOBS[job], any_tables)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

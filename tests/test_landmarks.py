@@ -56,7 +56,8 @@ def test_an_annotation_file_loads_into_typed_points(spark, awkward, tmp_path):
     numbers = "\t".join(map(str, range(1942)))
     (tmp_path / "faces.tsv").write_text(f"header\na.jpg\t{numbers}\n\nnobody.jpg\t{numbers}\n")
     loaded = landmarks.landmark_annotations_load(spark, awkward, f"{tmp_path}/out", f"{tmp_path}/faces.tsv")
-    assert [row[:3] for row in rows_of(loaded)] == [(1, "a.jpg", "ok"), (2, None, "blank"), (3, "nobody.jpg", "no_image")]
+    statuses = [row[:3] for row in rows_of(loaded)]
+    assert statuses == [(1, "a.jpg", "ok"), (2, None, "blank"), (3, "nobody.jpg", "no_image")]
     (face,) = spark.read.parquet(f"{tmp_path}/out/annotations/status=ok").collect()
     assert face.points == [(i, i + 1) for i in range(0, 1942, 2)]
 
@@ -65,7 +66,8 @@ def test_crop_and_restore_are_inverse_on_lists_and_on_single_points(spark):
     face = spark.sql("SELECT 512 AS width, 256 AS height, array(10, -20, 300, 40) AS coords")
     for shaped in (geometry.with_points(face), geometry.one_row_per_point(face)):
         cropped = shaped.transform(geometry.with_crop_geometry).transform(geometry.to_crop)
-        for moved, expected in ((cropped, [(-59, -10), (86, 20)]), (geometry.to_photo(cropped), [(10, -20), (300, 40)])):
+        restored = geometry.to_photo(cropped)
+        for moved, expected in ((cropped, [(-59, -10), (86, 20)]), (restored, [(10, -20), (300, 40)])):
             points = geometry.one_row_per_point(moved) if "points" in moved.columns else moved
             assert rows_of(points.select("x", "y")) == expected
 
@@ -107,7 +109,8 @@ def test_draws_follow_the_seed_alone(spark, sample, request, job):
 
 def test_error_quantiles_have_the_right_rank(spark, any_tables):
     sql = f"SELECT model_name, point_no, list(sqrt(dx * dx + dy * dy)) AS errors FROM ({POINT_ERRORS}) GROUP BY ALL"
-    exact = {(row["model_name"], row["point_no"]): np.sort(row["errors"]) for row in run_sql(sql, any_tables).to_pylist()}
+    groups = run_sql(sql, any_tables).to_pylist()
+    exact = {(group["model_name"], group["point_no"]): np.sort(group["errors"]) for group in groups}
     rows = landmarks.landmark_error_quantiles(spark, any_tables).collect()
     assert len(rows) == len(exact)
     for row in rows:
@@ -121,7 +124,8 @@ def test_error_quantiles_have_the_right_rank(spark, any_tables):
 def test_sampled_predictions_are_distinct_and_the_newest_usable(spark, any_tables):
     newest = defaultdict(dict)
     for row in sorted(stored_rows(any_tables, "landmark_preds"), key=lambda row: row["pred_id"]):
-        if len(row["points"] or ()) == 971 and all(p and is_finite(p["x"]) and is_finite(p["y"]) for p in row["points"]):
+        points = row["points"] or ()
+        if len(points) == 971 and all(p and is_finite(p["x"]) and is_finite(p["y"]) for p in points):
             newest[row["model_name"]][row["file_path"]] = row["pred_id"]
 
     drawn = rows_of(landmarks.prediction_sample(spark, any_tables))

@@ -65,7 +65,8 @@ def test_seed_zero_gives_the_planes_of_the_jvm_generator():
 
 
 def test_given_planes_hash_dense_sparse_and_unusable_vectors(spark):
-    vectors = [Vectors.dense(1, 2, 3, 4), Vectors.sparse(4, {0: -2.0}), Vectors.sparse(4, {}), Vectors.dense(1, 2), None]
+    vectors = [Vectors.dense(1, 2, 3, 4), Vectors.sparse(4, {0: -2.0}), Vectors.sparse(4, {})]
+    vectors += [Vectors.dense(1, 2), None]
     rows = spark.createDataFrame([(vector,) for vector in vectors], ["v"])
     hashed = HyperplaneLsh(planes=PLANES).setInputCol("v").setOutputCol("h").fit(rows).transform(rows)
     assert [row.h for row in hashed.collect()] == [[1, 1, -1], [-1, 1, -1], [0, 0, 0], None, None]

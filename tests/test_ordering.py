@@ -32,7 +32,9 @@ def by_key():
 def test_running_sums_and_totals(table, hot):
     result = running_sums(table, ["key"], ["at"], {"so_far": F.col("amount")}, hot)
     expected = {
-        (*row, sum(r[2] for r in rows[: i + 1]), sum(r[2] for r in rows)) for rows in by_key() for i, row in enumerate(rows)
+        (*row, sum(r[2] for r in rows[: i + 1]), sum(r[2] for r in rows))
+        for rows in by_key()
+        for i, row in enumerate(rows)
     }
     assert set(map(tuple, result.collect())) == expected
 
@@ -52,7 +54,8 @@ def test_restarting_sum_carries_open_segments_across_blocks(table, hot):
         for i, row in enumerate(rows):
             segment_no, total = (segment_no + 1, row[2]) if i == 0 or row[3] else (segment_no, total + row[2])
             expected.add((*row, segment_no, total))
-    assert set(map(tuple, restarting_sum(table, ["key"], ["at"], "amount", F.col("restart"), hot).collect())) == expected
+    result = restarting_sum(table, ["key"], ["at"], "amount", F.col("restart"), hot)
+    assert set(map(tuple, result.collect())) == expected
 
 
 @pytest.mark.parametrize("threshold", [1000, 10], ids=["trimmed by Spark", "salted"])

@@ -57,7 +57,8 @@ def test_any_detector_and_reader_feed_the_plate_jobs(spark):
         return lambda crop: np.eye(3)[[1 if crop.mean() < 128 else 2] * 20]
 
     half_lit = np.repeat(np.array([0, 255], np.uint8), 150).reshape(1, 300, 1).repeat(60, axis=0)
-    photos = spark.createDataFrame([("car", encode_photo(half_lit)), ("cut", b"P5 9 9 255\n")], "file_path string, content binary")
+    files = [("car", encode_photo(half_lit)), ("cut", b"P5 9 9 255\n")]
+    photos = spark.createDataFrame(files, "file_path string, content binary")
     found = plate_networks.detect_and_read(photos, load_detector, load_reader)
     assert detections.photo_readings(detections.placed_texts(found, "ab")).collect() == [("car", "a b", 2)]
     assert found.where("x_min = 20").first().corners == [[20, 10], [68, 12], [70, 40], [22, 38]]

@@ -29,7 +29,8 @@ def test_a_file_with_one_json_array_is_read_record_by_record(spark, tmp_path):
     records = [{"file": "a.jpg", "nums": [{"box": None}, plate]}, {"file": "b.jpg"}, 7]
     (tmp_path / "marks.json").write_text(json.dumps(records, indent=2))
     parsed = parse_marks(read_marks_file(spark, f"{tmp_path}/marks.json"))
-    assert [row[1:4] for row in rows_of(parsed)] == [("ok", "a.jpg", 2), ("no_nums", "b.jpg", None), ("bad_json", None, None)]
+    statuses = [row[1:4] for row in rows_of(parsed)]
+    assert statuses == [("ok", "a.jpg", 2), ("no_nums", "b.jpg", None), ("bad_json", None, None)]
     assert rows_of(one_row_per_plate(parsed).select("plate_no", "text")) == [(1, "A000AA00")]
 
 
@@ -37,7 +38,8 @@ def test_every_record_and_plate_is_a_sample_or_reported_as_left_out(spark, awkwa
     samples = plates.ocr_dataset_build(spark, awkward, f"{tmp_path}/ocr").where("boxed")
     left_out = spark.read.parquet(f"{tmp_path}/ocr/left_out")
     records = plates.plate_marks_load(spark, awkward, f"{tmp_path}/load")
-    n_plates, n_usable, n_broken = records.selectExpr("sum(n_plates)", "sum(n_usable)", "count_if(status != 'ok')").first()
+    totals = records.selectExpr("sum(n_plates)", "sum(n_usable)", "count_if(status != 'ok')")
+    n_plates, n_usable, n_broken = totals.first()
     assert samples.count() + left_out.count() == n_plates + n_broken
     assert spark.read.parquet(f"{tmp_path}/load/plates").count() == n_usable
 

@@ -59,11 +59,14 @@ def timely(steps: list[dict]) -> list[dict]:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_rows_in_any_order_count_once_through_restarts_and_a_crash(spark, configure, awkward, tmp_path, monkeypatch, name):
+def test_rows_in_any_order_count_once_through_restarts_and_a_crash(
+    spark, configure, awkward, tmp_path, monkeypatch, name
+):
     configure({"spark.sql.shuffle.partitions": 2})
     job_class, sql = JOBS[name]
     new_job = partial(job_class, spark, f"{tmp_path}/job")
-    run_with_a_crash(new_job, pq.read_table(table_path(awkward, new_job().source_table)), tmp_path / "inbox", monkeypatch)
+    rows = pq.read_table(table_path(awkward, new_job().source_table))
+    run_with_a_crash(new_job, rows, tmp_path / "inbox", monkeypatch)
     assert_matches_sql(new_job().result(), sql, awkward)
 
 
