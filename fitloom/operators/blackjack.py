@@ -11,6 +11,7 @@ from fitloom.functions.cards import BEST_TOTAL, RESHUFFLE_BELOW
 from fitloom.functions.columns import expressions
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ordering import restarting_sum, running_sums
+from fitloom.operators.value_iteration import sweep_values, transition_edges
 
 HAND_KEYS = ["table_id", "hand_no"]
 
@@ -78,9 +79,12 @@ def running_count(hands: DataFrame, *kept: str, hot: bool = True) -> DataFrame:
 
 
 def strategy_values(hands: DataFrame) -> DataFrame:
-    """Per strategy the outcomes and mean reward of its whole hands."""
-    whole = hands.where("is_whole")
-    return whole.groupBy("strategy").agg(
+    """Per strategy the outcomes and mean reward of its whole hands.
+
+    Each other hand keeps a row of its own, named in ``left_out``, so one pass gives the values and that report.
+    """
+    left_out = F.expr("if(is_whole, NULL, struct(table_id, hand_no, player_cards, dealer_cards, all_read)) AS left_out")
+    return hands.groupBy("strategy", "is_whole", left_out).agg(
         *expressions(
             "count(*) AS n_hands",
             "count_if(reward > 0) AS wins",
@@ -103,6 +107,7 @@ def count_edge(counted_hands: DataFrame) -> DataFrame:
 def decisions(dealt: DataFrame, hot: bool = True) -> DataFrame:
     """Every decision of the player in whole hands: what was held and counted, the action, and the reward.
 
+    ``after`` is what was held and counted once the action was taken.
     Each card after the player's second shows a decision to hit or double on the cards before it. The last card also
     brings the decision to stand, unless the hand ended in a bust or a double.
     """
@@ -114,12 +119,19 @@ def decisions(dealt: DataFrame, hot: bool = True) -> DataFrame:
     drawn = dealt.where("is_player AND card IS NOT NULL").select(*HAND_KEYS, "seq", "card", "weight", "is_double")
     held = running_sums(drawn, HAND_KEYS, ["seq"], amounts, hot).selectExpr(
         *HAND_KEYS,
+        "struct(card_sum, n_aces > 0 AS has_ace, weight_sum) AS with_card",
         f"""stack(2,
             n - 3, card_sum - card, n_aces > int(card = 1), weight_sum - weight,
                 if(is_double, {cards.DOUBLE}, {cards.HIT}),
             if(n = n_total, n - 2, -1), card_sum, n_aces > 0, weight_sum, {cards.STAND}
         ) AS (decision_no, held_sum, held_ace, held_weight, action_no)""",
     )
+    count_before_player = F.col("count_before") + cards.card_weight("dealer_card")
+    after = F.struct(
+        cards.hand_total("with_card.card_sum", "with_card.has_ace").alias("player_total"),
+        cards.usable_ace("with_card.card_sum", "with_card.has_ace").alias("usable_ace"),
+        (count_before_player + F.col("with_card.weight_sum")).alias("card_count"),
+    )
     return (
         lookup_join(held.where("decision_no >= 0"), whole_hands, HAND_KEYS)
         .where("decision_no < n_decisions")
@@ -130,7 +142,38 @@ def decisions(dealt: DataFrame, hot: bool = True) -> DataFrame:
             cards.hand_total("held_sum", "held_ace").alias("player_total"),
             cards.usable_ace("held_sum", "held_ace").alias("usable_ace"),
             "dealer_card",
-            (F.expr("count_before + held_weight") + cards.card_weight("dealer_card")).alias("card_count"),
+            (count_before_player + F.col("held_weight")).alias("card_count"),
             *expressions("action_no", "if(done, reward, 0D) AS reward", "done"),
+            after.alias("after"),
+        )
+    )
+
+
+def counting_strategy(logged_decisions: DataFrame) -> DataFrame:
+    """The best logged action and its value per dealer card, total, usable ace and count rounded down.
+
+    Values assume the best play afterwards, whoever played the logged hands. The dealer's card never changes within a
+    hand, so each is a graph of its own.
+    """
+
+    def state(prefix: str) -> str:
+        return f"concat_ws('|', {prefix}player_total, {prefix}usable_ace, floor({prefix}card_count))"
+
+    steps = logged_decisions.selectExpr(
+        "*", f"{state('')} AS state_key", f"if(done, NULL, {state('after.')}) AS next_state_key", "0 AS next_actions"
+    )
+    values = sweep_values(transition_edges(steps, ["dealer_card"]), ["dealer_card"], gamma=1.0, n_sweeps=BEST_TOTAL)
+    best = ["max_by(action_no, (round(q, 9), -action_no)) AS best_action", "max(q) AS best_value"]
+    return (
+        values.groupBy("dealer_card", "state_key")
+        .agg(*expressions(*best, "sum(n_steps) AS n_decisions"))
+        .selectExpr(
+            "dealer_card",
+            "int(split_part(state_key, '|', 1)) AS player_total",
+            "boolean(split_part(state_key, '|', 2)) AS usable_ace",
+            "int(split_part(state_key, '|', 3)) AS count_level",
+            "best_action",
+            "best_value",
+            "n_decisions",
         )
     )

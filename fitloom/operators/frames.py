@@ -23,6 +23,16 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fixed_partitions(df: DataFrame, at_least: int | None = None) -> int:
+    """A partition count for a step that adaptive execution cannot coalesce.
+
+    It is the session's shuffle partitions, but no more than one per estimated megabyte of ``df`` once there are
+    ``at_least`` of them, by default one per core.
+    """
+    megabytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) >> 20
+    return min(shuffle_partitions(df), max(megabytes, at_least or df.sparkSession.sparkContext.defaultParallelism))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than cores, ahead of heavy work per row.
 

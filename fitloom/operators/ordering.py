@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName
-from fitloom.operators.frames import shuffle_partitions
+from fitloom.operators.frames import fixed_partitions, shuffle_partitions
 from fitloom.storage import checkpoint
 
 _BLOCK_KEYS = ["_group", "_block"]
@@ -29,7 +29,7 @@ def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     """
     group = F.struct(*keys) if keys else F.lit(0)
     ranged = df.repartitionByRange(*keys, *order).withColumns({"_group": group, "_block": F.spark_partition_id()})
-    return ranged.repartitionById(shuffle_partitions(df), "_block")
+    return ranged.repartitionById(fixed_partitions(df), "_block")
 
 
 def _so_far(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:

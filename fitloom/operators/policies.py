@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.boards import FREE_MARK, count_marks, free_cells
 from fitloom.functions.columns import expressions
 from fitloom.functions.draws import uniform, uniform_index
 from fitloom.operators.grids import Grid
@@ -81,3 +82,20 @@ def score_settings(q_tables: DataFrame, returns: DataFrame, grid: Grid) -> DataF
         .selectExpr("*", f"min(test_mse) {per_agent} AS lowest_mse")
         .selectExpr("* EXCEPT (lowest_mse)", f"config_no = {best} AS is_best")
     )
+
+
+def apply_board_policy(positions: DataFrame, q_tables: DataFrame, seed: int) -> DataFrame:
+    """Each position's greedy cell in its run's and player's Q-table, or a repeatable random free cell if it is unseen.
+
+    Free cells that were never tried count 0, and the lowest cell wins ties.
+    """
+    state = ["run_id", "player", "state_key"]
+    tried = q_tables.groupBy(*state).agg(F.expr("map_from_entries(collect_list((action_no, q))) AS q"))
+    best = F.expr("array_min(transform(free, cell -> struct(0D - coalesce(q[cell], 0D), cell AS cell))).cell")
+    policy = tried.withColumn("free", free_cells("state_key")).select(*state, best.alias("greedy_cell"))
+    n_free = count_marks("state_key", F.lit(FREE_MARK))
+    random_cell = F.get(free_cells("state_key"), uniform_index(n_free, seed, "cell", "game_id", "move_no"))
+    return lookup_join(positions, policy, state, "left").select(
+        *expressions("game_id", "move_no", "action_no AS played_cell", "greedy_cell IS NOT NULL seen", "greedy_cell"),
+        F.coalesce("greedy_cell", random_cell).alias("chosen_cell"),
+    )

@@ -21,7 +21,7 @@ from fitloom.functions.boards import FREE_MARK, O_MARK, X_MARK
 from fitloom.functions.columns import expressions
 from fitloom.functions.draws import shuffle_key
 from fitloom.operators.board_games import BOARD_KEYS
-from fitloom.operators.frames import shuffle_partitions
+from fitloom.operators.frames import fixed_partitions
 from fitloom.operators.joins import broadcast_if_small, lookup_join
 from fitloom.operators.temporal_difference import REWARD_SCALE
 from fitloom.storage import checkpoint
@@ -53,7 +53,7 @@ def replay_shards(transitions: DataFrame, settings: Settings) -> DataFrame:
     shards = (
         lookup_join(rows, sizes, group)
         .withColumn("shard_no", F.expr("pmod(draw, n_shards)"))
-        .repartition(shuffle_partitions(rows), *group, "shard_no")
+        .repartition(fixed_partitions(rows), *group, "shard_no")
         .groupBy(*group, "shard_no")
         .agg(F.expr(f"sort_array(collect_list(struct(draw, {', '.join(fields)}))) AS shard"))
     )

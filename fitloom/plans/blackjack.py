@@ -37,13 +37,11 @@ def blackjack_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 def blackjack_strategy_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each strategy's wins, draws, losses and mean reward.
 
-    The settled hands are written to ``hands/is_whole=true`` and those left out to ``hands/is_whole=false``.
+    The values are written to ``strategies/is_whole=true`` and the hands left out to ``strategies/is_whole=false``.
     """
-    hands = _hands(spark, data_dir).select(
-        *HAND_KEYS, "strategy", "player_cards", "dealer_cards", "all_read", "reward", "is_whole"
-    )
-    saved = save_table(hands, f"{run_folder(spark, 'strategies', out_dir)}/hands", ["is_whole"])
-    return blackjack.strategy_values(saved)
+    path = f"{run_folder(spark, 'blackjack', out_dir)}/strategies"
+    saved = save_table(blackjack.strategy_values(_hands(spark, data_dir)), path, ["is_whole"])
+    return saved.where("is_whole").drop("is_whole", "left_out")
 
 
 def blackjack_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +51,14 @@ def blackjack_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blackjack_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every decision of the player from the cards, with its counting state, action and reward."""
-    return _per_table(spark, data_dir, blackjack.decisions)
+    return _per_table(spark, data_dir, blackjack.decisions).drop("after")
 
 
 def blackjack_count_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether counting pays: the mean reward by the count at the start of the hand."""
     return blackjack.count_edge(_counted_hands(spark, data_dir, "strategy", "reward"))
+
+
+def blackjack_counting_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from all dealt hands when to stand, hit or double at each total, dealer card and count."""
+    return blackjack.counting_strategy(_per_table(spark, data_dir, blackjack.decisions))

@@ -62,3 +62,20 @@ SELECT table_id, hand_no, (len(held_cards) - 2)::INT AS decision_no,
        CASE WHEN next_cause IS NULL THEN 0 WHEN next_cause = 'double' THEN 2 ELSE 1 END AS action_no,
        if(done, reward, 0) AS reward, done
 FROM decisions"""
+
+COUNTING_STRATEGY = f"""
+WITH RECURSIVE steps AS MATERIALIZED (
+    SELECT [dealer_card, player_total, usable_ace::INT, floor(card_count)::INT] AS state, action_no, reward,
+           lead(state) OVER (PARTITION BY table_id, hand_no ORDER BY decision_no) AS successor
+    FROM ({DECISIONS})),
+swept(sweep, state, action_no, n, q) AS (
+    SELECT 1, state, action_no, count(*), avg(reward) FROM steps GROUP BY state, action_no
+    UNION ALL
+    SELECT sweep + 1, t.state, action_no, count(*), avg(reward + coalesce(best, 0))
+    FROM steps t LEFT JOIN (SELECT state, max(q) AS best FROM swept GROUP BY ALL) v ON v.state = t.successor,
+         (SELECT DISTINCT sweep FROM swept WHERE sweep < 21)
+    GROUP BY sweep, t.state, action_no)
+SELECT state[1] AS dealer_card, state[2] AS player_total, state[3] = 1 AS usable_ace, state[4] AS count_level,
+       first(action_no ORDER BY round(q, 9) DESC, action_no) AS best_action, max(q) AS best_value,
+       sum(n)::BIGINT AS n_decisions
+FROM swept WHERE sweep = 21 GROUP BY state"""

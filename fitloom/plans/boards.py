@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.boards import FREE_MARK, count_marks
-from fitloom.operators import board_games, temporal_difference, value_iteration, value_networks
+from fitloom.operators import board_games, policies, temporal_difference, value_iteration, value_networks
 from fitloom.operators.board_games import BOARD_KEYS
 from fitloom.operators.episodes import REPLAY_CAPACITY
 from fitloom.operators.q_learning import SLICE_ROWS, QLearning, single_setting
@@ -83,7 +83,13 @@ def board_q_learning(
         F.expr("reward = 1 AS overwrite"),
     )
     q_tables = single_setting(learning.replay(checkpoint(steps)))
-    return save_table(q_tables, f"{run_folder(spark, 'self-play', out_dir)}/q_tables", ["player"])
+    return save_table(q_tables, f"{run_folder(spark, 'self-play', out_dir)}/q_tables")
+
+
+def board_policy_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+    """What the Q-tables learned from self-play would have played at each of the agent's moves in the test games."""
+    agent_moves = board_games.played_moves(_games(spark, data_dir, TESTS)).where("player = agent_side")
+    return policies.apply_board_policy(agent_moves, board_q_learning(spark, data_dir, out_dir), seed)
 
 
 def board_value_iteration(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import all_finite, is_finite
+from fitloom.operators.descent import ADDITIVE, BROADCAST
 from fitloom.operators.frames import small_table
 from fitloom.operators.metrics import mean_absolute_error, mean_squared_error
 from fitloom.operators.regression import GradientRegression, GradientRegressionModel
@@ -54,6 +55,16 @@ def linreg_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_regression().lossCurve(read_table(spark, data_dir, "feature_vectors"))
 
 
+def linreg_intercept_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare convergence with the intercept added to the dot product and with it added to every weight."""
+    vectors = read_table(spark, data_dir, "feature_vectors")
+    additive, broadcast = (
+        response_regression().setParams(interceptForm=form).lossCurve(vectors).selectExpr(f"'{form}' AS form", "*")
+        for form in (ADDITIVE, BROADCAST)
+    )
+    return additive.union(broadcast)
+
+
 def linreg_scaled_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation error of a fit on standardised data, split 80/20 in the order of ``vec_id``."""
     usable = read_table(spark, data_dir, "feature_vectors").where(

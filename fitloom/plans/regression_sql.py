@@ -3,8 +3,11 @@
 USABLE_FEATURES = "coalesce(len(features) = 32 AND len(list_filter(features, lambda v: isfinite(v))) = 32, false)"
 
 
-def _descent(examples: str) -> str:
-    """Defines ``path(grp, updates, w)`` from ``examples(grp, vec_id, x, y)``, where x ends with the constant 1."""
+def _descent(examples: str, effective: str = "w") -> str:
+    """Defines ``path(grp, updates, w)`` from ``examples(grp, vec_id, x, y)``, where x ends with the constant 1.
+
+    ``effective`` is the list, made from w, whose dot product with x is the prediction.
+    """
     return f"""
 WITH RECURSIVE {examples},
 entries AS (SELECT grp, vec_id, unnest(range(34)) AS i, unnest(x || [y]) AS v FROM examples),
@@ -16,7 +19,8 @@ moments AS (SELECT grp, list(m ORDER BY i) AS m FROM moment_rows GROUP BY ALL),
 path(grp, updates, w) AS (
     SELECT grp, 0, list_transform(range(33), lambda i: 0::DOUBLE) FROM moments
     UNION ALL
-    SELECT grp, updates + 1, list_transform(w, lambda v, i: v - 0.01 * list_dot_product(m[i], w || [-1::DOUBLE]))
+    SELECT grp, updates + 1,
+           list_transform(w, lambda v, i: v - 0.01 * list_dot_product(m[i], {effective} || [-1::DOUBLE]))
     FROM path JOIN moments USING (grp) WHERE updates < 101
 ),
 model AS (SELECT grp, w FROM path WHERE updates = 101)"""
@@ -41,6 +45,15 @@ LOSS_CURVE = f"""{_descent(_examples("0"))}
 SELECT updates, avg((list_dot_product(x, w) - y) ** 2) AS mse, avg(abs(list_dot_product(x, w) - y)) AS mae
 FROM path JOIN examples USING (grp) GROUP BY updates"""
 
+_BROADCAST = "list_append(list_transform(w[:32], lambda weight: weight + w[33]), 0)"
+
+LOSS_CURVES_BY_FORM = f"""{_descent(_examples("0"), _BROADCAST)},
+effective AS MATERIALIZED (SELECT grp, updates, {_BROADCAST} AS u FROM path)
+SELECT 'broadcast' AS form, updates, avg((list_dot_product(x, u) - y) ** 2) AS mse,
+       avg(abs(list_dot_product(x, u) - y)) AS mae
+FROM effective JOIN examples USING (grp) GROUP BY updates
+UNION ALL SELECT 'additive', * FROM ({LOSS_CURVE})"""
+
 WEIGHTS_PER_DATASET = f"""{_descent(_examples("dataset_id"))},
 fits AS (
     SELECT grp, w, count(*) AS n_rows, avg((list_dot_product(x, w) - y) ** 2) AS mse

@@ -1,28 +1,35 @@
 """Running a streaming job over a folder of arriving Parquet files, or over a stored table replayed as such."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fitloom import storage
+from fitloom.operators.frames import fixed_partitions
 from fitloom.sources.tables import SCHEMAS, read_table, table_path
+from fitloom.streaming.sinks import MARK_SUCCESS, SUCCESS_MARKER
 
 N_DELIVERIES = 3
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
     """A job that consumes the rows of ``source_table`` as they arrive and keeps all it knows under ``folder``.
 
     A new instance on the same folder resumes where the last one stopped. Only ``source_columns`` are read.
+    ``state_partitions``, by default the session's shuffle partitions, is fixed for good when the job first starts.
     """
 
     source_table: str
     arrival_column: str
     source_columns: tuple[str, ...]
     needs_arrival_order = False
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -44,43 +51,59 @@ class StreamJob(ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job on any stream that has the source columns; give it a trigger and start it."""
-        return self._sink(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return self._sink(stream.select(*self.source_columns)).option("checkpointLocation", f"{self.folder}/checkpoint")
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Consume the files under ``inbox`` that are new since the last call, then stop."""
-        reader = self.spark.readStream.schema(self._no_rows().schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        query = self.writer(reader.parquet(inbox)).trigger(availableNow=True).start()
+        query = self._start(self.writer(reader.parquet(inbox)).trigger(availableNow=True))
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A query copies the session's settings as it starts, which is the only way to give it its own partitions."""
+        with _STARTING:
+            usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def replay(self, data_dir: str, n_deliveries: int = N_DELIVERIES) -> DataFrame:
         """Consume the whole stored source table in several batches and return the final result.
 
         A table of several files is streamed in place. If it has too few, or if order matters, it is cut by arrival
-        time into deliveries, and the job stops and resumes between them.
+        time into deliveries, and the job stops and resumes between them. An interrupted replay can be called again.
         """
         table = read_table(self.spark, data_dir, self.source_table)
-        n_files = len(table.inputFiles())
+        self.state_partitions = self.state_partitions or fixed_partitions(table, at_least=2)
+        n_files, inbox = len(table.inputFiles()), f"{self.folder}/inbox"
         if n_files >= n_deliveries and not self.needs_arrival_order:
             self.catch_up(table_path(data_dir, self.source_table), math.ceil(n_files / n_deliveries))
         else:
-            for number, delivery in enumerate(self._stage_deliveries(table, n_deliveries)):
-                storage.publish(self.spark, delivery, f"{self.folder}/inbox/delivery-{number}")
-                self.catch_up(f"{self.folder}/inbox")
+            if storage.exists(self.spark, inbox):
+                self.catch_up(inbox)
+            for delivery in self._undelivered(table, n_deliveries):
+                storage.publish(self.spark, delivery, f"{inbox}/{delivery.rpartition('/')[2]}")
+                self.catch_up(inbox)
         self.finish()
         return self.result()
 
-    def _stage_deliveries(self, table: DataFrame, n_deliveries: int) -> list[str]:
-        """Write the table as folders of about equal size, in one pass, and list them in arrival order."""
-        arrival = f"unix_micros({self.arrival_column})"
-        shares = [cut / n_deliveries for cut in range(1, n_deliveries + 1)]
-        cuts = table.agg(F.percentile_approx(F.expr(arrival), shares, 100)).first()[0] or []
-        number = " + ".join(["0", *(f"int({arrival} > {cut}L)" for cut in cuts[:-1])])
-        staged = table.selectExpr(*self.source_columns, f"{number} AS delivery")
-        staged.write.partitionBy("delivery").parquet(f"{self.folder}/staged")
-        folders = storage.matching_paths(self.spark, f"{self.folder}/staged/delivery=*")
+    def _undelivered(self, table: DataFrame, n_deliveries: int) -> list[str]:
+        """The deliveries still to come, in arrival order. The first call writes them, about equal in size."""
+        staging = f"{self.folder}/staged"
+        if not storage.matching_paths(self.spark, f"{staging}/*/{SUCCESS_MARKER}"):
+            arrival = f"unix_micros({self.arrival_column})"
+            shares = [cut / n_deliveries for cut in range(1, n_deliveries + 1)]
+            cuts = table.agg(F.percentile_approx(F.expr(arrival), shares, 100)).first()[0] or []
+            number = " + ".join(["0", *(f"int({arrival} > {cut}L)" for cut in cuts[:-1])])
+            writer = table.selectExpr(*self.source_columns, f"{number} AS delivery").write.options(**MARK_SUCCESS)
+            writer.partitionBy("delivery").parquet(storage.next_version(self.spark, staging))
+        staged = storage.latest_version(self.spark, staging, SUCCESS_MARKER)
+        folders = storage.matching_paths(self.spark, f"{staged}/delivery=*")
         return sorted(folders, key=lambda folder: int(folder.rpartition("=")[2]))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fitloom.storage import matching_paths
 
 SNAPSHOT_EVERY = 32
+SUCCESS_MARKER, MARK_SUCCESS = "_SUCCESS", {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
@@ -57,13 +58,12 @@ class BatchTable:
 
     def _committed(self) -> dict[int, str]:
         """The folder of each batch's last complete attempt, in batch order."""
-        markers = matching_paths(self.spark, f"{self.path}/batch-*/_SUCCESS")
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        markers = matching_paths(self.spark, f"{self.path}/batch-*/{SUCCESS_MARKER}")
+        folders = [marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers]
         return {int(folder.split("-")[-3]): folder for folder in folders}
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         prefix = f"{self.path}/batch-{batch_id:012d}"
         attempt = len(matching_paths(self.spark, f"{prefix}-*"))
         stamped = rows.selectExpr("*", f"{batch_id}L AS _batch")
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{prefix}-{attempt:04d}-{kind}")
+        stamped.write.options(**MARK_SUCCESS).parquet(f"{prefix}-{attempt:04d}-{kind}")

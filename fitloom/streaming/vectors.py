@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fitloom import storage
+from fitloom.operators.frames import fixed_partitions
 from fitloom.operators.lsh import HyperplaneLshModel
 from fitloom.operators.regression import GradientRegressionModel
 from fitloom.operators.similarity import HASHED_SCHEMA
@@ -41,7 +42,7 @@ class MatchingStream(StreamJob):
         super().__init__(spark, folder)
         self.model = HyperplaneLshModel.loadLatest(model_folder)
         self.index = spark.read.schema(HASHED_SCHEMA).parquet(index_path)
-        self.threshold = threshold
+        self.threshold, self.state_partitions = threshold, fixed_partitions(self.index)
         self.matches = BatchTable(spark, f"{folder}/matches", "new_id bigint, stored_id bigint, distance double")
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:

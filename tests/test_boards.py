@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.boards import board_key, cell_number, cell_owners, cell_position
 from fitloom.operators import board_games
 from fitloom.plans import boards
-from fitloom.plans.boards_sql import EXACT_STATE_COVERAGE, OWN_TRANSITIONS, SETTLED_VALUES, TD_TARGETS
+from fitloom.plans.boards_sql import EXACT_STATE_COVERAGE, OWN_TRANSITIONS, POSITIONS, SETTLED_VALUES, TD_TARGETS
 from fitloom.sources.tables import SCHEMAS
 from tests.brute_force import assert_q_table
 from tests.support import assert_matches_sql, rows_of, run_sql
@@ -72,6 +72,20 @@ def test_self_play_learning_in_slices(spark, awkward):
     assert_q_table(learned, *self_play_q_tables(awkward, 0.5))
 
 
+def test_the_learned_policy_picks_the_best_free_cell_or_any_in_a_new_position(spark, any_tables):
+    q, _ = self_play_q_tables(any_tables, 0.01)
+    agent_moves = f"""
+        FROM ({POSITIONS}) JOIN (SELECT DISTINCT game_id, move_no, run_id, player FROM board_moves
+                                 WHERE player = agent_side) USING (game_id, move_no) ORDER BY game_id, move_no"""
+    seen, rows = {pair[:3] for pair in q}, sorted(boards.board_policy_lookup(spark, any_tables).collect())
+    for move, row in zip(run_sql(agent_moves, any_tables).to_pylist(), rows, strict=True):
+        state = (move["run_id"], move["player"], move["state_key"])
+        values = [q.get((*state, cell), 0) for cell in move["free_cells"]]
+        greedy = move["free_cells"][values.index(max(values))] if state in seen else None
+        assert row[:5] == (move["game_id"], move["move_no"], move["action_no"], state in seen, greedy)
+        assert row.chosen_cell in ([greedy] if row.seen else move["free_cells"])
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_values_settle_layer_by_layer_as_they_do_in_a_task(spark, sample):
     assert_matches_sql(boards.board_value_iteration(spark, sample, max_task_edges=500), SETTLED_VALUES, sample)

@@ -37,6 +37,7 @@ JOBS = {
     regression.linreg_train_and_score: regression_sql.PREDICTIONS,
     regression.linreg_fit_weights: regression_sql.WEIGHTS,
     regression.linreg_loss_curve: regression_sql.LOSS_CURVE,
+    regression.linreg_intercept_forms: regression_sql.LOSS_CURVES_BY_FORM,
     regression.linreg_scaled_holdout: regression_sql.HOLDOUT_ERRORS,
     regression.linreg_fit_per_dataset: regression_sql.WEIGHTS_PER_DATASET,
     training.epoch_losses: training_sql.EPOCH_LOSSES,
@@ -81,6 +82,7 @@ JOBS = {
     blackjack.blackjack_running_count: blackjack_sql.RUNNING_COUNTS,
     blackjack.blackjack_transitions: blackjack_sql.DECISIONS,
     blackjack.blackjack_count_edge: blackjack_sql.COUNT_EDGES,
+    blackjack.blackjack_counting_strategy: blackjack_sql.COUNTING_STRATEGY,
     agents.threshold_policy_audit: agents_sql.THRESHOLD_AGREEMENT,
     agents.reward_curve: agents_sql.REWARD_CURVES,
     agents.grid_best_config: agents_sql.GRID_RESULTS,

@@ -1,9 +1,12 @@
 """Streaming results equal the batch definitions, however the rows are cut and wherever the job fails."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,19 +40,26 @@ def deliver(rows: pa.Table, inbox: Path) -> str:
     return str(inbox)
 
 
-def run_with_a_crash(new_job, rows: pa.Table, inbox: Path, monkeypatch) -> None:
-    """Deliver the rows in three parts to fresh instances. The second batch first fails just after its first write."""
+@contextmanager
+def crash_after_first_write(batch: int) -> Iterator[None]:
+    """The job inside fails once that batch has written, before Spark has recorded it as done."""
     commit = BatchTable.commit
 
     def commit_then_crash(table, changes, batch_id):
         commit(table, changes, batch_id)
-        raise RuntimeError("crash made up for the test")
+        if batch_id == batch:
+            raise RuntimeError("crash made up for the test")
 
+    with patch.object(BatchTable, "commit", commit_then_crash), pytest.raises(StreamingQueryException, match="made up"):
+        yield
+
+
+def run_with_a_crash(new_job, rows: pa.Table, inbox: Path) -> None:
+    """Deliver the rows in three parts to fresh instances. The second batch fails once."""
     for number, (start, stop) in enumerate(pairwise([0, len(rows) // 5, len(rows) * 2 // 3, len(rows)])):
         deliver(rows[start:stop], inbox)
         if number == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-                patch.setattr(BatchTable, "commit", commit_then_crash)
+            with crash_after_first_write(number):
                 new_job().catch_up(str(inbox))
         new_job().catch_up(str(inbox))
 
@@ -59,14 +69,12 @@ def timely(steps: list[dict]) -> list[dict]:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_rows_in_any_order_count_once_through_restarts_and_a_crash(
-    spark, configure, awkward, tmp_path, monkeypatch, name
-):
+def test_rows_in_any_order_count_once_through_restarts_and_a_crash(spark, configure, awkward, tmp_path, name):
     configure({"spark.sql.shuffle.partitions": 2})
     job_class, sql = JOBS[name]
     new_job = partial(job_class, spark, f"{tmp_path}/job")
     rows = pq.read_table(table_path(awkward, new_job().source_table))
-    run_with_a_crash(new_job, rows, tmp_path / "inbox", monkeypatch)
+    run_with_a_crash(new_job, rows, tmp_path / "inbox")
     assert_matches_sql(new_job().result(), sql, awkward)
 
 
@@ -75,13 +83,13 @@ def test_streamed_q_learning_equals_a_replay_of_the_timely_steps(spark, any_tabl
     assert_q_table(streams.stream_q_learning(spark, any_tables), *expected)
 
 
-def test_q_learning_survives_a_crash_and_goes_on_after_it_was_finished(spark, awkward, tmp_path, monkeypatch):
+def test_q_learning_survives_a_crash_and_goes_on_after_it_was_finished(spark, awkward, tmp_path):
     steps = pq.read_table(table_path(awkward, "agent_steps"))
     steps = pa.concat_tables([steps, steps]).sort_by("received_at")
     early, late = steps[:-701], steps[-701:]
     new_job = partial(QLearningStream, spark, f"{tmp_path}/job", 0.3, 0.9)
 
-    run_with_a_crash(new_job, early, tmp_path / "inbox", monkeypatch)
+    run_with_a_crash(new_job, early, tmp_path / "inbox")
     new_job().finish()
     assert_q_table(new_job().result(), *agent_q_tables(timely(early.to_pylist()), 0.3, 0.9))
 
@@ -90,6 +98,17 @@ def test_q_learning_survives_a_crash_and_goes_on_after_it_was_finished(spark, aw
     assert_q_table(new_job().result(), *agent_q_tables(timely(steps.to_pylist()), 0.3, 0.9))
 
 
+def test_an_interrupted_replay_is_completed_by_running_it_again(spark, sample, tmp_path):
+    with crash_after_first_write(1):
+        streams.stream_rollout_stats(spark, sample, str(tmp_path))
+    assert_matches_sql(streams.stream_rollout_stats(spark, sample, str(tmp_path)), streams_sql.NODE_STATISTICS, sample)
+
+
+def test_a_partitioned_table_streams_with_its_partition_column(spark, awkward, tmp_path):
+    read_table(spark, awkward, "agent_steps").write.partitionBy("phase").parquet(table_path(tmp_path, "agent_steps"))
+    assert_matches_sql(streams.stream_mean_reward(spark, str(tmp_path)), streams_sql.MEAN_REWARDS, awkward)
+
+
 def test_scoring_resumes_without_repeating_predictions(spark, awkward, tmp_path):
     response_regression().fit(read_table(spark, awkward, "feature_vectors")).saveLatest(f"{tmp_path}/model")
     new_job = partial(ScoringStream, spark, f"{tmp_path}/job", f"{tmp_path}/model")
