@@ -1,7 +1,7 @@
 """Spark jobs for the data work around machine-learning experiments.
 
-``functions`` holds column expressions, ``operators`` DataFrame transformations and estimators, ``sources`` readers
-and writers, ``streaming`` the incremental forms, and ``plans`` the whole jobs that put them together.
+``plans`` holds the batch jobs and ``streaming`` the incremental ones. ``operators`` and ``functions`` hold the few
+algorithms that several jobs share, and ``sources`` describes the inputs.
 """
 
 import sys

@@ -4,44 +4,98 @@ A job's settings are the parameters of its function, so ``JOB --help`` lists the
 """
 
 import argparse
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fitloom import plans
-from fitloom.session import build_session
+from fitloom.plans import (
+    agents,
+    blackjack,
+    board_networks,
+    boards,
+    hashing,
+    landmarks,
+    photos,
+    plate_networks,
+    plates,
+    regression,
+    searches,
+    series,
+    training,
+)
+from fitloom.sources.photos import read_photos
+from fitloom.streaming import jobs as streams
 
-_OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Much of the work per row follows a shuffle of compact rows, so even small shuffles should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column operation costs milliseconds apiece.
+    "spark.sql.dataFrameQueryContext.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_JOB_MODULES = (
+    regression,
+    hashing,
+    training,
+    series,
+    landmarks,
+    photos,
+    plates,
+    blackjack,
+    agents,
+    boards,
+    board_networks,
+    searches,
+    streams,
+)
+# These take the photo files as a table instead of a session; the command line reads them from --photo-dir.
+_PHOTO_JOBS = (photos.export_crops, plate_networks.train_plate_networks, plate_networks.detect_plates)
+_OPTION_KINDS = {
+    int: {"type": int},
+    float: {"type": float},
+    str: {"type": str},
+    str | None: {"type": str},
+    bool: {"action": argparse.BooleanOptionalAction},
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions in ``fitloom.plans`` that begin with ``(spark, data_dir)``."""
-    found = {}
-    for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-            leading = list(inspect.signature(function).parameters)[:2]
-            if function.__module__ == info.name and not name.startswith("_") and leading == ["spark", "data_dir"]:
-                found[name] = function
-    return found
+    """The jobs over stored tables by name: the public functions that begin with ``(spark, data_dir)``."""
+    return {
+        name: function
+        for module in _JOB_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description="Run one of the jobs and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for job in (*jobs().values(), *_PHOTO_JOBS):
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command = commands.add_parser(job.__name__, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("--result", help="save the result as a new Parquet table here instead of showing it")
+        if job in _PHOTO_JOBS:
+            command.add_argument("--photo-dir", required=True, help="the folder to which photo paths are relative")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.annotation in _OPTION_TYPES:
+            if parameter.annotation in _OPTION_KINDS:
                 required = parameter.default is parameter.empty
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    type=_OPTION_TYPES[parameter.annotation],
+                    **_OPTION_KINDS[parameter.annotation],
                     required=required,
                     default=argparse.SUPPRESS,
                     help=None if required else f"default: {parameter.default}",
@@ -52,7 +106,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     settings = vars(_parser().parse_args(argv))
     job, result_path = settings.pop("job"), settings.pop("result")
-    result = job(build_session(job.__name__), **settings)
+    spark = SparkSession.builder.appName(job.__name__).config(map=SESSION_SETTINGS).getOrCreate()
+    if job in _PHOTO_JOBS:
+        result = job(read_photos(spark, settings.pop("photo_dir")), **settings)
+    else:
+        result = job(spark, **settings)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -1 +1 @@
-"""Column expressions: columns or column names in, a column out. All are native but the dense vector products."""
+"""Column expressions and task-side conversions that several jobs share."""

@@ -1,16 +1,43 @@
-"""Summing a model-sized statistic, such as a matrix of products, over a whole table."""
+"""Numeric array columns: checking them in Spark, and working on them as numpy matrices inside tasks."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _PIECE_LENGTH = 256
 
 
+def all_finite(values: Column, length: Column | int) -> Column:
+    """True for an array of exactly ``length`` numbers, none of them null, NaN or infinite; otherwise false.
+
+    There is no lambda here, so the check runs in generated code. Spark orders NaN above infinity, and a search that
+    misses in an array with a null gives null.
+    """
+    in_range = (F.array_max(values) < math.inf) & ~F.array_contains(values, F.lit(-math.inf).cast("float"))
+    return F.coalesce((F.array_size(values) == length) & in_range, F.lit(False))
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Non-null lists of ``width`` numbers as the rows of a float64 matrix."""
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    entries = lists.flatten().to_numpy(zero_copy_only=False)
+    return entries.astype(np.float64, copy=False).reshape(len(lists), width)
+
+
+def to_lists(matrix: np.ndarray, is_null: np.ndarray | None = None) -> pa.ListArray:
+    """The rows of a matrix as an Arrow list column."""
+    n_rows, width = matrix.shape
+    offsets = np.arange(n_rows + 1, dtype=np.int32) * width
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if is_null is None else pa.array(is_null))
+
+
 def sum_batches(df: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
-    """The flattened sum of a fixed-size statistic over all batches of ``df``; None if it has no rows.
+    """The flattened sum of a model-sized statistic over all batches of ``df``; None if it has no rows.
 
     Each task emits its own total in short pieces, and the pieces are added up by position across the cluster, so
     only the finished sum is collected.

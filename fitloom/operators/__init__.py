@@ -1 +1 @@
-"""DataFrame transformations and estimators. They take DataFrames and know no table locations."""
+"""Algorithms that several jobs share: skew handling, ordered sums, action values, least squares."""

@@ -6,31 +6,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
-from fitloom import storage
-from fitloom.operators.frames import evaluate_once
-
 VECTOR = "_vector"
-_METADATA_FILE = "metadata/part-00000"
-
-
-def parameter(name: str, doc: str, converter) -> Param:
-    """Declare a Spark ML parameter on a class."""
-    return Param(Params._dummy(), name, doc, converter)
-
-
-class _DirectParamsWriter(DefaultParamsWriter):
-    """Writes Spark ML's usual metadata file directly; the default writer walks one Python partition per core."""
-
-    def saveImpl(self, path: str) -> None:
-        if storage.exists(self.sparkSession, path):
-            raise FileExistsError(f"{path} exists; use write().overwrite() to replace it")
-        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
-        storage.write_bytes(self.sparkSession, f"{path}/{_METADATA_FILE}", metadata.encode())
+# The file whose presence shows that a stage has been saved completely.
+SAVED_STAGE = "metadata/part-*"
 
 
 class VectorStage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -39,7 +22,9 @@ class VectorStage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParam
     All state is held in parameters, so stages can be saved alone or inside a ``Pipeline``.
     """
 
-    numFeatures = parameter("numFeatures", "number of features; by default the commonest width", TypeConverters.toInt)
+    numFeatures = Param(
+        Params._dummy(), "numFeatures", "number of features; by default the commonest width", TypeConverters.toInt
+    )
 
     def __init__(self) -> None:
         super().__init__()
@@ -55,18 +40,6 @@ class VectorStage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParam
         """Set any parameters by name."""
         return self._set(**params)
 
-    def write(self) -> DefaultParamsWriter:
-        return _DirectParamsWriter(self)
-
-    def saveLatest(self, folder: str) -> None:
-        """Save as the next version in ``folder``. It replaces the earlier saves without disturbing their readers."""
-        self.save(storage.next_version(SparkSession.active(), folder))
-
-    @classmethod
-    def loadLatest(cls, folder: str) -> Self:
-        """Load the newest complete version in ``folder``."""
-        return cls.load(storage.latest_version(SparkSession.active(), folder, _METADATA_FILE))
-
     def _with_vector(self, df: DataFrame) -> DataFrame:
         """Add the input column as ``array<double>`` under the name VECTOR, refusing other types."""
         name = self.getInputCol()
@@ -74,7 +47,8 @@ class VectorStage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParam
             raise ValueError(f"input column {name!r} is missing; found {df.columns}")
         data_type = df.schema[name].dataType
         if isinstance(data_type, VectorUDT):
-            return evaluate_once(df, **{VECTOR: F.when(F.isnotnull(name), vector_to_array(df[name]))})
+            # Exploding a one-element array keeps the optimiser from repeating the conversion wherever it is read.
+            return df.withColumn(VECTOR, F.explode(F.array(F.when(df[name].isNotNull(), vector_to_array(df[name])))))
         if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
             return df.withColumn(VECTOR, df[name].cast("array<double>"))
         raise TypeError(f"input column {name!r} must hold vectors or numeric arrays, not {data_type.simpleString()}")
@@ -89,5 +63,5 @@ class VectorStage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParam
         """``numFeatures`` if set, else the commonest width in the VECTOR column; 0 without any vector."""
         if self.isDefined(self.numFeatures):
             return self.getOrDefault(self.numFeatures)
-        widths = vectors.selectExpr(f"nullif(array_size({VECTOR}), 0) AS width")
+        widths = vectors.select(F.array_size(VECTOR).alias("width")).where(F.col("width") > 0)
         return widths.agg(F.mode("width", deterministic=True)).first()[0] or 0

@@ -1,32 +1,27 @@
-"""Training a linear layer with many outputs by squared error, with validation and checkpoints.
+"""Training a linear layer with many outputs by squared error, with validation, a metrics log and checkpoints.
 
 Squared error and its gradient depend on the examples only through sums of products, so Spark gathers those in one pass
 for both splits. Every epoch is then an exact full-batch step, with exact losses, without reading the data again.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.operators.batch_sums import sum_batches
-from fitloom.operators.experiments import Experiment
+from fitloom.functions.arrays import sum_batches, to_lists
+from fitloom.storage import MARK_SUCCESS, SUCCESS_MARKER, latest_version, next_version
 
+METRICS_SCHEMA = "epoch_no int, train_loss double, val_loss double"
+# A row per input, with its weight in every output. The last row is the bias.
+_CHECKPOINT_SCHEMA = "input_no bigint, weights array<double>"
 _ROWS_PER_PRODUCT = 256
 
 
-@dataclass(frozen=True)
-class Task:
-    """What to learn: ``examples`` turns some rows into a matrix of inputs and a matrix of targets."""
-
-    n_inputs: int
-    n_outputs: int
-    examples: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-
-
 @dataclass(frozen=True)
 class Schedule:
     """The learning rate grows from epoch to epoch, so they run from strong to weak regularisation."""
@@ -39,9 +34,8 @@ class Schedule:
 class _Sums:
     """Sums of products over one split. The last input is the constant 1."""
 
-    def __init__(self, flat: np.ndarray, task: Task) -> None:
-        products = flat[:-1].reshape(task.n_inputs + 1, -1)
-        self.input_products, self.cross_products = np.hsplit(products, [task.n_inputs + 1])
+    def __init__(self, flat: np.ndarray, n_inputs: int) -> None:
+        self.input_products, self.cross_products = np.hsplit(flat[:-1].reshape(n_inputs + 1, -1), [n_inputs + 1])
         self.target_squares, self.n_examples = flat[-1], int(self.input_products[-1, -1])
 
     def loss(self, weights: np.ndarray) -> float:
@@ -49,38 +43,61 @@ class _Sums:
         return float(squared_error / (self.n_examples * weights.shape[1]))
 
 
-def _split_sums(batch: pa.RecordBatch, task: Task) -> np.ndarray:
-    sums = np.zeros((2, (task.n_inputs + 1) * (task.n_inputs + 1 + task.n_outputs) + 1))
-    for flat, split_name in zip(sums, ("train", "val")):
-        rows = batch.filter(pc.equal(batch["split_name"], split_name))
-        for start in range(0, len(rows), _ROWS_PER_PRODUCT):
-            inputs, targets = task.examples(rows[start : start + _ROWS_PER_PRODUCT])
-            joined = np.hstack([inputs, np.ones((len(inputs), 1)), targets])
-            flat[:-1] += (joined[:, : task.n_inputs + 1].T @ joined).ravel()
-            flat[-1] += np.square(targets, dtype=float).sum()
-    return sums
-
-
-def train(rows: DataFrame, task: Task, experiment: Experiment, schedule: Schedule) -> bool:
+def train_linear_layer(
+    rows: DataFrame,
+    examples: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    n_inputs: int,
+    n_outputs: int,
+    experiment_dir: str,
+    schedule: Schedule,
+) -> bool:
     """Train on the rows whose ``split_name`` is 'train' and let 'val' choose the checkpoint; False without examples.
 
-    An epoch is an implicit gradient step, which is stable at any rate, from a start that predicts the training mean.
-    Without validation examples the training loss chooses. A checkpoint holds ``weights`` and ``bias``.
+    ``examples`` turns some rows into a matrix of inputs and a matrix of targets. An epoch is an implicit gradient step,
+    which is stable at any rate, from a start that predicts the training mean. Each epoch's losses are appended to
+    ``experiment_dir/metrics``, and a new checkpoint replaces the last only when the validation loss strictly improves.
+    Without validation examples the training loss chooses.
     """
-    sums = sum_batches(rows, lambda batch: _split_sums(batch, task))
-    if sums is None:
+
+    def products_per_split(batch: pa.RecordBatch) -> np.ndarray:
+        sums = np.zeros((2, (n_inputs + 1) * (n_inputs + 1 + n_outputs) + 1))
+        for flat, split_name in zip(sums, ("train", "val")):
+            split = batch.filter(pc.equal(batch["split_name"], split_name))
+            for start in range(0, len(split), _ROWS_PER_PRODUCT):
+                inputs, targets = examples(split[start : start + _ROWS_PER_PRODUCT])
+                joined = np.hstack([inputs, np.ones((len(inputs), 1)), targets])
+                flat[:-1] += (joined[:, : n_inputs + 1].T @ joined).ravel()
+                flat[-1] += np.square(targets, dtype=float).sum()
+        return sums
+
+    spark, totals = rows.sparkSession, sum_batches(rows, products_per_split)
+    if totals is None:
         return False
-    training, validation = (_Sums(flat, task) for flat in sums.reshape(2, -1))
+    training, validation = (_Sums(flat, n_inputs) for flat in totals.reshape(2, -1))
     if training.n_examples == 0:
         return False
 
     curvature, pull = training.input_products / training.n_examples, training.cross_products / training.n_examples
-    weights = np.vstack([np.zeros((task.n_inputs, task.n_outputs)), pull[-1]])
-    damped = np.diag(np.r_[np.ones(task.n_inputs), 0.0])
+    damped = np.diag(np.r_[np.ones(n_inputs), 0.0])
+    weights, best_loss = np.vstack([np.zeros((n_inputs, n_outputs)), pull[-1]]), math.inf
     for epoch_no in range(schedule.epochs):
         rate = schedule.learning_rate * schedule.rate_growth**epoch_no
         weights = weights + np.linalg.solve(curvature + damped / rate, pull - curvature @ weights)
         train_loss = training.loss(weights)
         val_loss = validation.loss(weights) if validation.n_examples else train_loss
-        experiment.end_epoch(epoch_no, train_loss, val_loss, {"weights": weights[:-1], "bias": weights[-1]})
+
+        entry = pa.table({"epoch_no": [epoch_no], "train_loss": [train_loss], "val_loss": [val_loss]})
+        spark.createDataFrame(entry, METRICS_SCHEMA).write.mode("append").parquet(f"{experiment_dir}/metrics")
+        if val_loss < best_loss:
+            best_loss = val_loss
+            layer = spark.createDataFrame(pa.table({"input_no": range(n_inputs + 1), "weights": to_lists(weights)}))
+            layer.coalesce(1).write.options(**MARK_SUCCESS).parquet(next_version(spark, f"{experiment_dir}/checkpoint"))
     return True
+
+
+def load_checkpoint(spark: SparkSession, experiment_dir: str) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix of weights and the bias of an experiment's best epoch, which is its newest complete checkpoint."""
+    path = latest_version(spark, f"{experiment_dir}/checkpoint", SUCCESS_MARKER)
+    layer = spark.read.schema(_CHECKPOINT_SCHEMA).parquet(path).toArrow().sort_by("input_no")
+    matrix = np.stack(layer["weights"].to_numpy())
+    return matrix[:-1], matrix[-1]

@@ -1,150 +1,143 @@
-"""Ordered computations per key that stay parallel when one key holds most of the rows.
+"""Ordered computations that stay parallel when one key, or the whole table, is too large to sort in one task.
 
 A plain window sorts each key in one task. Here the rows are range-partitioned on key and order into blocks of even
 size, the window runs within each block, and what earlier blocks contribute is added afterwards. Only keys that
-straddle a block boundary need such a carry, so the carry table has at most two rows per shuffle partition.
+straddle a block boundary need such a carry, so the carry table has at most two rows per shuffle partition and is safe
+to broadcast.
 
 ``order`` must be a total order within a key. Null keys form a group like any other. A caller who knows that no key is
-``hot`` (see ``hot_keys.per_key``) gets the plain window.
+``hot`` (see ``skew.per_key``) gets the plain window.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import ColumnOrName
-from fitloom.operators.frames import fixed_partitions, shuffle_partitions
-from fitloom.storage import checkpoint
+from fitloom.storage import ensure_checkpoint_dir
 
+TRAIN_PERCENT = 80
+_HISTOGRAM_BITS = 12
 _BLOCK_KEYS = ["_group", "_block"]
-_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
-_ACROSS_BLOCKS = "(PARTITION BY _group ORDER BY _block)"
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """One block per partition, placed by its number because hashing would put several blocks in some partitions.
+def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows with their key as ``_group``, their ``_block``, and ``_ends_block`` on a key's last row in a block.
 
-    Range bounds come from a sample, so the caller checkpoints before it uses the block numbers twice.
+    Each block is placed by its number, because hashing would put several blocks in some partitions. Range bounds
+    come from a sample, so the caller checkpoints before it uses the block numbers twice.
     """
-    group = F.struct(*keys) if keys else F.lit(0)
-    ranged = df.repartitionByRange(*keys, *order).withColumns({"_group": group, "_block": F.spark_partition_id()})
-    return ranged.repartitionById(fixed_partitions(df), "_block")
-
-
-def _so_far(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-
-def _ends_block(order: Sequence[ColumnOrName]) -> Column:
-    return F.lead(F.lit(False), 1, True).over(Window.partitionBy(*_BLOCK_KEYS).orderBy(*order))
+    n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        df.repartitionByRange(*keys, *order)
+        .withColumns({"_group": F.struct(*keys) if keys else F.lit(0), "_block": F.spark_partition_id()})
+        .repartitionById(n_partitions, "_block")
+        .withColumn("_ends_block", F.lead(F.lit(False), 1, True).over(Window.partitionBy(*_BLOCK_KEYS).orderBy(*order)))
+    )
 
 
 def running_sums(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amounts: Mapping[str, Column], hot: bool = True
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column], hot: bool = True
 ) -> DataFrame:
     """For each non-null amount NAME add its sum up to and including the row, and its key's sum as NAME_total."""
-    within = _BLOCK_KEYS if hot else keys
-    so_far, whole = _so_far(within, order), _so_far(within, order).rowsBetween(*_ALL_ROWS)
-    sums = {
-        f"{name}{suffix}": F.sum(amount).over(window)
-        for name, amount in amounts.items()
-        for suffix, window in (("", so_far), ("_total", whole))
-    }
+    so_far = Window.partitionBy(*(_BLOCK_KEYS if hot else keys)).orderBy(*order).rowsBetween(*_SO_FAR)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {}
+    for name, amount in amounts.items():
+        sums[name] = F.sum(amount).over(so_far)
+        sums[f"{name}_total"] = F.sum(amount).over(whole)
     if not hot:
         return df.withColumns(sums)
 
-    carry_columns, completed = [], {}
+    all_blocks = Window.partitionBy("_group")
+    earlier_blocks = all_blocks.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried, completed = [], {}
     for name in amounts:
-        carry_columns += [
-            f"""sum({name}) OVER (PARTITION BY _group ORDER BY _block
-                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _{name}_before""",
-            f"sum({name}) OVER (PARTITION BY _group) AS _{name}_total",
-        ]
-        completed[name] = F.expr(f"{name} + coalesce(_{name}_before, 0)")
-        completed[f"{name}_total"] = F.expr(f"coalesce(_{name}_total, {name}_total)")
-
-    blocks = checkpoint(_in_blocks(df, keys, order).withColumns({**sums, "_ends_block": _ends_block(order)}))
+        carried.append(F.sum(name).over(earlier_blocks).alias(f"_{name}_before"))
+        carried.append(F.sum(name).over(all_blocks).alias(f"_{name}_total"))
+        completed[name] = F.col(name) + F.coalesce(f"_{name}_before", F.lit(0))
+        completed[f"{name}_total"] = F.coalesce(f"_{name}_total", f"{name}_total")
+
+    ensure_checkpoint_dir(df.sparkSession)
+    blocks = _in_blocks(df, keys, order).withColumns(sums).checkpoint()
     carries = (
-        blocks.where("_ends_block")
-        .selectExpr(*_BLOCK_KEYS, "count(*) OVER (PARTITION BY _group) AS _n_blocks", *carry_columns)
-        .where("_n_blocks > 1")
+        blocks.where(F.col("_ends_block"))
+        .select(*_BLOCK_KEYS, F.count("*").over(all_blocks).alias("_n_blocks"), *carried)
+        .where(F.col("_n_blocks") > 1)
     )
     joined = blocks.join(F.broadcast(carries), _BLOCK_KEYS, "left")
     return joined.withColumns(completed).drop("_ends_block", *carries.columns)
 
 
-def number_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "position", hot: bool = True
-) -> DataFrame:
-    """Add ``name``, the row's position within its key counted from 0, and NAME_total, the key's number of rows."""
-    return running_sums(df, keys, order, {name: F.lit(1)}, hot).withColumn(name, F.expr(f"{name} - 1"))
-
-
 def restarting_sum(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    amount: ColumnOrName,
-    restart: Column,
-    hot: bool = True,
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: str, restart: Column, hot: bool = True
 ) -> DataFrame:
     """Cut each key's rows into segments and keep a running sum within each.
 
     A key's first row and every row where ``restart`` holds begin a segment. Adds ``segment_no``, counted from 1, and
     ``segment_sum``, the sum of ``amount`` from the segment's first row up to and including this one.
     """
-    so_far, restarts = _so_far(_BLOCK_KEYS if hot else keys, order), restart.cast("int")
+    restarts = restart.cast("int")
     if not hot:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_SO_FAR)
         numbered = df.withColumn("segment_no", F.sum(restarts).over(so_far) + 1 - F.first(restarts).over(so_far))
-        return numbered.withColumn("segment_sum", F.sum(amount).over(_so_far([*keys, "segment_no"], order)))
-
-    in_block = {
-        "_restarts": F.sum(restarts).over(so_far),
-        "_opens_with_restart": F.first(restarts).over(so_far),
-        "_ends_block": _ends_block(order),
-    }
-    blocks = checkpoint(
+        return numbered.withColumn("segment_sum", F.sum(amount).over(so_far.partitionBy(*keys, "segment_no")))
+
+    ensure_checkpoint_dir(df.sparkSession)
+    in_block = Window.partitionBy(*_BLOCK_KEYS).orderBy(*order).rowsBetween(*_SO_FAR)
+    blocks = (
         _in_blocks(df, keys, order)
-        .withColumns(in_block)
-        .withColumn("_sum", F.sum(amount).over(_so_far([*_BLOCK_KEYS, "_restarts"], order)))
+        .withColumns({"_restarts": F.sum(restarts).over(in_block), "_opens": F.first(restarts).over(in_block)})
+        .withColumn("_sum", F.sum(amount).over(in_block.partitionBy(*_BLOCK_KEYS, "_restarts")))
+        .checkpoint()
     )
-    open_segment = f"sum(_restarts) OVER {_ACROSS_BLOCKS} + 1 - first(_opens_with_restart) OVER {_ACROSS_BLOCKS}"
+    # Each block hands the number and the sum of the segment that is open at its end to the next block.
+    across = Window.partitionBy("_group").orderBy("_block")
     carries = (
-        blocks.where("_ends_block")
-        .selectExpr(*_BLOCK_KEYS, "_sum", f"{open_segment} AS _open_segment")
-        .selectExpr("*", "sum(_sum) OVER (PARTITION BY _group, _open_segment ORDER BY _block) AS _open_sum")
-        .selectExpr(
+        blocks.where(F.col("_ends_block"))
+        .withColumn("_open_segment", F.sum("_restarts").over(across) + 1 - F.first("_opens").over(across))
+        .withColumn("_open_sum", F.sum("_sum").over(across.partitionBy("_group", "_open_segment")))
+        .select(
             *_BLOCK_KEYS,
-            f"lag(_open_segment) OVER {_ACROSS_BLOCKS} AS _carried_segment",
-            f"lag(_open_sum) OVER {_ACROSS_BLOCKS} AS _carried_sum",
+            F.lag("_open_segment").over(across).alias("_carried_segment"),
+            F.lag("_open_sum").over(across).alias("_carried_sum"),
         )
-        .where("_carried_segment IS NOT NULL")
+        .where(F.col("_carried_segment").isNotNull())
+    )
+    carried_sum = F.when(F.col("_restarts") == 0, F.col("_carried_sum"))
+    return (
+        blocks.join(F.broadcast(carries), _BLOCK_KEYS, "left")
+        .withColumn("segment_no", F.col("_restarts") + F.coalesce("_carried_segment", 1 - F.col("_opens")))
+        .withColumn("segment_sum", F.col("_sum") + F.coalesce(carried_sum, F.lit(0)))
+        .drop("_ends_block", "_restarts", "_opens", "_sum", *carries.columns)
     )
-    completed = {
-        "segment_no": F.expr("_restarts + coalesce(_carried_segment, 1 - _opens_with_restart)"),
-        "segment_sum": F.expr("_sum + if(_restarts = 0, coalesce(_carried_sum, 0), 0)"),
-    }
-    joined = blocks.join(F.broadcast(carries), _BLOCK_KEYS, "left")
-    return joined.withColumns(completed).drop("_sum", *in_block, *carries.columns)
 
 
-def first_rows(
-    df: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], n: int, rank_col: str = "rank_no"
-) -> DataFrame:
-    """The first ``n`` rows of every key, ranked from 1 in ``rank_col``.
+def positional_split(df: DataFrame, position: str, train_percent: int = TRAIN_PERCENT) -> Column:
+    """'train' or 'val' for each row, by its place in the order of the unique integer column ``position``.
 
-    For a small ``n`` Spark itself trims each key in every input partition before the shuffle. Beyond its threshold
-    the key is salted and trimmed per salt first. Either way the final ranking sees at most ``n`` rows per partition.
-    """
-    if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*df.columns), shuffle_partitions(df))
-        df = _ranked_up_to(df, [*keys, salt], order, n, rank_col)
-    return _ranked_up_to(df, keys, order, n, rank_col)
+    With the n rows numbered from 1, those numbered below floor(n × train_percent / 100) are for training. The result
+    is a comparison with the first validation position, so applying it moves no rows.
 
-
-def _ranked_up_to(
-    df: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], n: int, rank_col: str
-) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn(rank_col, rank).where(f"{rank_col} <= {n}")
+    That position is found without sorting. Each pass builds a histogram of some 4,096 bins and narrows the search to
+    one bin, whose bounds reach the scan as a filter; 64-bit positions need at most six passes.
+    """
+    value = F.col(position).cast("bigint")
+    n_rows, low, high = df.agg(F.count(value), F.min(value), F.max(value)).first()
+    rank = n_rows * train_percent // 100
+    if rank <= 1:
+        return F.lit("val")
+    while low < high:
+        shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
+        bins = (
+            df.where(value.between(low, high))
+            .groupBy(F.shiftright(value, shift))
+            .agg(F.min(value), F.max(value), F.count(value))
+            .collect()
+        )
+        for _, low, high, n_values in sorted(bins):
+            if rank <= n_values:
+                break
+            rank -= n_values
+    return F.when(value < low, "train").otherwise("val")

@@ -1,15 +1,14 @@
 """Treating the few keys that would overload a task apart from the many that would not."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.frames import shuffle_partitions
-from fitloom.operators.joins import broadcast_if_small
-
 # Session setting: a key with no more rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING, MIN_HOT_ROWS = "spark.fitloom.minHotKeyRows", 50_000
+BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
@@ -17,11 +16,12 @@ def hot_keys(df: DataFrame, key: str) -> list:
 
     There are fewer of those than partitions, which bounds what is collected. Only the key column is read.
     """
-    min_rows, n_rows = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))), df.count()
-    limit = max(min_rows, n_rows // shuffle_partitions(df))
+    settings, n_rows = df.sparkSession.conf, df.count()
+    average_partition = n_rows // int(settings.get("spark.sql.shuffle.partitions"))
+    limit = max(int(settings.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))), average_partition)
     if n_rows <= limit:
         return []
-    return [value for value, _ in df.groupBy(key).count().where(f"count > {limit}").collect()]
+    return [value for value, _ in df.groupBy(key).count().where(F.col("count") > limit).collect()]
 
 
 def per_key(df: DataFrame, key: str, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
@@ -40,9 +40,15 @@ def per_key(df: DataFrame, key: str, compute: Callable[[DataFrame, bool], DataFr
     return compute(df.where(~is_hot).repartition(key), False).unionByName(compute(df.where(is_hot), True))
 
 
-def split_by_size(df: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``max_rows`` rows, and those of larger groups or None. Keys must not be null."""
-    large_keys, none_large = broadcast_if_small(df.groupBy(*keys).count().where(f"count > {max_rows}").drop("count"))
-    if none_large:
-        return df, None
-    return df.join(large_keys, list(keys), "left_anti"), df.join(large_keys, list(keys), "left_semi")
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """A table ready to be joined, and whether it is empty.
+
+    At most ``max_rows`` + 1 rows are fetched. If that is all of it and it is under 64 MB, those rows are marked for
+    broadcast. A larger table is returned as it is, for Spark to join by a shuffle.
+    """
+    rows = df.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows or rows.nbytes > BROADCAST_BYTES:
+        return df, False
+    if rows.num_rows == 0:
+        return df.limit(0), True
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)), False

@@ -1,98 +1,324 @@
-"""Reinforcement learning jobs over ``agent_steps``, the transitions that blackjack agents logged."""
+"""Reinforcement learning jobs over ``agent_steps``, the transitions that blackjack agents logged.
 
-from pyspark.sql import DataFrame, SparkSession
+Steps with equal ``step_id`` are copies and count once. Reports come first, then the learners, then the policies.
+"""
 
-from fitloom.operators import episodes, policies, value_iteration
-from fitloom.operators.episodes import STEP_ORDER
-from fitloom.operators.grids import Grid
-from fitloom.operators.hot_keys import per_key
-from fitloom.operators.q_learning import QLearning, single_setting, training_steps
-from fitloom.sources.tables import read_table
-from fitloom.storage import checkpoint, run_folder, save_table
+import math
+from itertools import product
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from fitloom.operators.action_values import EDGE_COLUMNS, MAX_TASK_EDGES, QLearning, sweep_values
+from fitloom.operators.ordering import running_sums
+from fitloom.operators.skew import per_key
+from fitloom.sources.schemas import AGENT_STEPS
+from fitloom.storage import ensure_checkpoint_dir
 
 ALPHA, GAMMA, EPSILON = 0.0008, 0.9, 0.7
 SEED = 0
+STAND, HIT, DOUBLE = 0, 1, 2
 STAND_ABOVE = 18
+REPLAY_CAPACITY = 10_000
 
 # The discounts, step sizes and exploration rates that a parameter search tries.
-GAMMAS = (0.1, 0.3, 0.5, 0.7, 0.9, 1)
-ALPHAS = (1e-6, 1e-5, 1e-4, 0.001, 0.01, 0.1, 1)
-EPSILONS = (0, 0.1, 0.3, 0.5, 0.7, 0.8, 0.9, 1)
-
+GAMMAS = [0.1, 0.3, 0.5, 0.7, 0.9, 1.0]
+ALPHAS = [1e-6, 1e-5, 1e-4, 0.001, 0.01, 0.1, 1.0]
+EPSILONS = [0.0, 0.1, 0.3, 0.5, 0.7, 0.8, 0.9, 1.0]
 
-def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "agent_steps")
-
-
-def _test_steps(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
-    tests = _steps(spark, data_dir).where("phase = 'test'")
-    return tests.select("step_id", "agent_id", "n_actions", "state_key", *kept).distinct()
+STEP_ORDER = ["acted_at", "step_id"]
+TRANSITION_COLUMNS = ["state_key", "action_no", "reward", "next_state_key"]
+_STATE_KEYS = ["agent_id", "state_key"]
+# Settings whose errors differ by no more than this are tied.
+_TIE_TOLERANCE = 1e-9
 
 
 def threshold_policy_audit(spark: SparkSession, data_dir: str, stand_above: int = STAND_ABOVE) -> DataFrame:
-    """How often each agent agrees with the simple rule of standing above 18."""
-    return episodes.threshold_audit(_steps(spark, data_dir), stand_above)
+    """How often each agent, in each phase, agrees with the simple rule of standing above 18 and else hitting."""
+    total = F.regexp_extract("state_key", r"\A([0-9]{1,2})\|", 1).try_cast("int")
+    rule_action = F.when(F.col("total") > stand_above, STAND).otherwise(HIT)
+    return (
+        spark.read.schema(AGENT_STEPS)
+        .parquet(f"{data_dir}/agent_steps.parquet")
+        .select("step_id", "agent_id", "phase", "action_no", total.alias("total"))
+        .where(F.col("total").isNotNull())
+        .distinct()
+        .groupBy("agent_id", "phase")
+        .agg(
+            F.count("*").alias("n_steps"),
+            F.count_if(rule_action == STAND).alias("rule_stands"),
+            F.count_if(rule_action == F.col("action_no")).alias("n_agree"),
+        )
+        .withColumn("agree_share", F.col("n_agree") / F.col("n_steps"))
+    )
 
 
 def reward_curve(spark: SparkSession, data_dir: str, every: int = 500) -> DataFrame:
-    """Each agent's running mean reward, every 500 episodes and at the end."""
-    return episodes.reward_curve(_steps(spark, data_dir), every)
+    """Each agent's running mean reward per phase, every 500 episodes and at the end."""
+    steps = spark.read.schema(AGENT_STEPS).parquet(f"{data_dir}/agent_steps.parquet")
+
+    def running_rewards(rows: DataFrame, hot: bool) -> DataFrame:
+        last_steps = rows.where(F.col("done") & (F.abs("reward") < math.inf))
+        episodes = last_steps.select("agent_id", "phase", *STEP_ORDER, "reward").distinct()
+        amounts = {"episodes": F.lit(1), "earned": F.col("reward")}
+        return running_sums(episodes, ["agent_id", "phase"], STEP_ORDER, amounts, hot)
+
+    episode_index = F.col("episode_index")
+    return (
+        per_key(steps, "agent_id", running_rewards)
+        .select(
+            "agent_id",
+            "phase",
+            (F.col("episodes") - 1).alias("episode_index"),
+            (F.col("earned") / F.col("episodes")).alias("mean_reward"),
+            (F.col("episodes") == F.col("episodes_total")).alias("is_last"),
+        )
+        .where(F.col("is_last") | ((episode_index > 0) & (episode_index % every == 0)))
+    )
 
 
 def grid_best_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the agents' test results over the full parameter grid and mark the best setting of each rule set."""
-    return episodes.results_on_grid(_steps(spark, data_dir), Grid(gamma=GAMMAS, alpha=ALPHAS, epsilon=EPSILONS))
-
-
-def replay_buffer(spark: SparkSession, data_dir: str, capacity: int = episodes.REPLAY_CAPACITY) -> DataFrame:
-    """Rebuild each agent's replay memory: its latest training transitions in their ring slots."""
-    return episodes.replay_buffer(_steps(spark, data_dir), capacity)
+    """Lay the agents' test results over the full parameter grid and mark the best setting of each rule set.
+
+    Steps that are no test episode on the grid are blanked rather than dropped. They collapse to one row per rule set
+    before the shuffle, so one scan yields both the results and the list of rule sets.
+    """
+    steps = spark.read.schema(AGENT_STEPS).parquet(f"{data_dir}/agent_steps.parquet")
+    axes = {"gamma": GAMMAS, "alpha": ALPHAS, "epsilon": EPSILONS}
+    strides = {"gamma": len(ALPHAS) * len(EPSILONS), "alpha": len(EPSILONS), "epsilon": 1}
+    config_no, logged_config, settings = F.col("config_no"), F.lit(0), []
+    for name, values in axes.items():
+        axis = F.lit(values)
+        logged_config += (F.nullif(F.array_position(axis, F.col(name)), F.lit(0)) - 1) * strides[name]
+        settings.append(F.get(axis, (config_no / strides[name]).cast("int") % len(values)).alias(name))
+
+    is_test_episode = (F.col("phase") == "test") & F.col("done") & (F.abs("reward") < math.inf)
+    tried = (
+        steps.withColumn("config_no", F.when(is_test_episode, logged_config.cast("int")))
+        .select("rule_set", "config_no", F.when(config_no.isNotNull(), F.struct("step_id", "reward")).alias("episode"))
+        .distinct()
+        .groupBy("rule_set", "config_no")
+        .agg(F.count("episode").alias("n_episodes"), F.avg("episode.reward").alias("mean_reward"))
+    )
+    entry = F.when(config_no.isNotNull(), F.struct(config_no, F.struct("n_episodes", "mean_reward")))
+    merit = F.when(config_no.isNotNull(), F.struct("mean_reward", -config_no))
+    result = F.try_element_at("results", config_no)
+    return (
+        tried.groupBy("rule_set")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("results"), F.max_by(config_no, merit).alias("best"))
+        .withColumn("config_no", F.explode(F.sequence(F.lit(0), F.lit(len(GAMMAS) * strides["gamma"] - 1))))
+        .select(
+            "rule_set",
+            "config_no",
+            *settings,
+            F.coalesce(result["n_episodes"], F.lit(0)).alias("n_episodes"),
+            result["mean_reward"].alias("mean_reward"),
+            config_no.eqNullSafe(F.col("best")).alias("is_best"),
+        )
+    )
+
+
+def replay_buffer(spark: SparkSession, data_dir: str, capacity: int = REPLAY_CAPACITY) -> DataFrame:
+    """Rebuild each agent's replay memory: its latest training transitions, numbered as pushed, in their ring slots."""
+    steps = spark.read.schema(AGENT_STEPS).parquet(f"{data_dir}/agent_steps.parquet")
+
+    def number_pushes(rows: DataFrame, hot: bool) -> DataFrame:
+        pushed = rows.where(F.col("phase") == "train").select("agent_id", *STEP_ORDER, *TRANSITION_COLUMNS).distinct()
+        return running_sums(pushed, ["agent_id"], STEP_ORDER, {"pushes": F.lit(1)}, hot)
+
+    return (
+        per_key(steps, "agent_id", number_pushes)
+        .where(F.col("pushes") > F.col("pushes_total") - capacity)
+        .withColumn("push_no", F.col("pushes") - 1)
+        .withColumn("slot", (F.col("push_no") % capacity).cast("int"))
+        .select("step_id", "agent_id", "push_no", "slot", *TRANSITION_COLUMNS)
+    )
+
+
+def training_steps(steps: DataFrame, mask_terminal: bool = True) -> DataFrame:
+    """The logged training steps that have a finite reward, in the form that the learners take.
+
+    An episode's last step often names a live state as its next. Without ``mask_terminal`` that state's value leaks
+    into the target, which reproduces agents that learned that way.
+    """
+    next_state_key = F.when(~F.col("done"), F.col("next_state_key")) if mask_terminal else F.col("next_state_key")
+    return steps.where((F.col("phase") == "train") & (F.abs("reward") < math.inf)).select(
+        "agent_id",
+        *STEP_ORDER,
+        "received_at",
+        "state_key",
+        "action_no",
+        "reward",
+        next_state_key.alias("next_state_key"),
+        F.col("n_actions").alias("next_actions"),
+        F.lit(False).alias("overwrite"),
+    )
 
 
 def q_learning_replay(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, alpha: float = ALPHA, gamma: float = GAMMA
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    alpha: float = ALPHA,
+    gamma: float = GAMMA,
+    mask_terminal: bool = True,
 ) -> DataFrame:
     """Learn each agent's action values from its training steps in the order they happened, and write the Q-table."""
-    learned = QLearning(["agent_id"], STEP_ORDER, [alpha], [gamma]).replay(training_steps(_steps(spark, data_dir)))
-    return save_table(single_setting(learned), f"{run_folder(spark, 'q-learning', out_dir)}/q_table")
-
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/q-learning-{uuid4().hex}"
+    steps = spark.read.schema(AGENT_STEPS).parquet(f"{data_dir}/agent_steps.parquet")
+    learned = QLearning(["agent_id"], STEP_ORDER, [alpha], [gamma]).replay(training_steps(steps, mask_terminal))
+    q_table = learned.withColumn("q", F.col("q")[0])
+    q_table.write.parquet(f"{out_dir}/q_table")
+    return spark.read.schema(q_table.schema).parquet(f"{out_dir}/q_table")
 
-def q_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn every agent's values under 42 settings in one replay, score each on its test steps and mark the best."""
-    steps, grid = _steps(spark, data_dir), Grid(gamma=GAMMAS, alpha=ALPHAS)
-    learning = QLearning(["agent_id"], STEP_ORDER, grid.values_of("alpha"), grid.values_of("gamma"))
 
-    def returns(rows: DataFrame, hot: bool) -> DataFrame:
-        return policies.pair_returns(episodes.with_returns(rows, "test", hot))
+def _with_returns(steps: DataFrame, phase: str, hot: bool) -> DataFrame:
+    """The distinct steps of a phase with ``episode_return``, the sum of their whole episode's finite rewards.
 
-    return policies.score_settings(learning.replay(training_steps(steps)), per_key(steps, "agent_id", returns), grid)
+    A hot agent may have an episode of any length, so its returns are aggregated and joined back, not windowed.
+    """
+    episode, in_phase = ["agent_id", "episode_id"], F.col("phase") == phase
+    earned = F.when(F.abs("reward") < math.inf, F.col("reward")).otherwise(0.0).alias("earned")
+    visits = steps.select("step_id", *episode, "phase", "n_actions", "state_key", "action_no", earned).distinct()
+    if not hot:
+        return visits.withColumn("episode_return", F.sum("earned").over(Window.partitionBy(*episode))).where(in_phase)
+    returns = visits.where(F.col("earned") != 0).groupBy(*episode).agg(F.sum("earned").alias("episode_return"))
+    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    return visits.where(in_phase).join(returns.hint("rebalance"), episode, "left").fillna({"episode_return": 0.0})
 
 
-def q_iteration(spark: SparkSession, data_dir: str, gamma: float = GAMMA, sweeps: int = 12) -> DataFrame:
+def q_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn every agent's values under 42 settings in one replay, score each on its test steps and mark the best.
+
+    The score is the mean squared gap between Q and the returns. Test steps are first reduced to the mean and variance
+    of each pair's returns, so only pairs, not steps, are expanded over the settings.
+    """
+    steps = spark.read.schema(AGENT_STEPS).parquet(f"{data_dir}/agent_steps.parquet")
+    gammas, alphas = zip(*product(GAMMAS, ALPHAS))
+    q_tables = QLearning(["agent_id"], STEP_ORDER, alphas, gammas).replay(training_steps(steps))
+
+    def pair_returns(rows: DataFrame, hot: bool) -> DataFrame:
+        pairs = _with_returns(rows, "test", hot).groupBy(*_STATE_KEYS, "action_no")
+        mean, variance = F.avg("episode_return"), F.var_pop("episode_return")
+        return pairs.agg(F.count("*").alias("n"), mean.alias("mean"), variance.alias("variance"))
+
+    config_no, agent = F.col("config_no"), Window.partitionBy("agent_id")
+    gap = F.coalesce(F.get("q", config_no), F.lit(0.0)) - F.col("mean")
+    is_tied_for_best = F.col("test_mse") <= F.col("lowest_mse") + _TIE_TOLERANCE
+    return (
+        per_key(steps, "agent_id", pair_returns)
+        .join(q_tables, [*_STATE_KEYS, "action_no"], "left")
+        .withColumn("config_no", F.explode(F.sequence(F.lit(0), F.lit(len(alphas) - 1))))
+        .groupBy("agent_id", "config_no")
+        .agg((F.sum(F.col("n") * (F.col("variance") + gap * gap)) / F.sum("n")).alias("test_mse"))
+        .withColumn("lowest_mse", F.min("test_mse").over(agent))
+        .select(
+            "agent_id",
+            "config_no",
+            F.get(F.lit(GAMMAS), (config_no / len(ALPHAS)).cast("int")).alias("gamma"),
+            F.get(F.lit(ALPHAS), config_no % len(ALPHAS)).alias("alpha"),
+            "test_mse",
+            (config_no == F.min(F.when(is_tied_for_best, config_no)).over(agent)).alias("is_best"),
+        )
+    )
+
+
+def q_iteration(
+    spark: SparkSession, data_dir: str, gamma: float = GAMMA, sweeps: int = 12, max_task_edges: int = MAX_TASK_EDGES
+) -> DataFrame:
     """Learn each agent's action values from all its training steps at once, whatever their order."""
+    steps = spark.read.schema(AGENT_STEPS).parquet(f"{data_dir}/agent_steps.parquet")
 
-    def edges(steps: DataFrame, hot: bool) -> DataFrame:
-        return value_iteration.transition_edges(training_steps(steps).drop("acted_at").distinct(), ["agent_id"])
+    def reduce_to_edges(rows: DataFrame, hot: bool) -> DataFrame:
+        return (
+            training_steps(rows)
+            .select("step_id", "agent_id", *EDGE_COLUMNS, "reward")
+            .distinct()
+            .groupBy("agent_id", *EDGE_COLUMNS)
+            .agg(F.count("*").alias("n_steps"), F.sum("reward").alias("reward_sum"))
+        )
 
-    graphs = per_key(_steps(spark, data_dir), "agent_id", edges)
-    return value_iteration.sweep_values(graphs, ["agent_id"], gamma, sweeps)
+    return sweep_values(per_key(steps, "agent_id", reduce_to_edges), ["agent_id"], gamma, sweeps, max_task_edges)
 
 
 def greedy_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's best action per state, by the mean return of the episodes in which it was tried."""
+    """Each agent's best action per state, by the mean return of the episodes in which it was tried.
+
+    Untried actions count 0, and the lowest action wins ties.
+    """
+    steps = spark.read.schema(AGENT_STEPS).parquet(f"{data_dir}/agent_steps.parquet")
+    mean_returns = [
+        F.coalesce(F.avg(F.when(F.col("action_no") == action, F.col("episode_return"))), F.lit(0.0))
+        for action in (STAND, HIT, DOUBLE)
+    ]
+    action_values = F.slice(F.array(*mean_returns), 1, F.max("n_actions"))
 
-    def policy(steps: DataFrame, hot: bool) -> DataFrame:
-        return policies.greedy_policy(episodes.with_returns(steps, "train", hot), "episode_return")
+    def value_states(rows: DataFrame, hot: bool) -> DataFrame:
+        states = _with_returns(rows, "train", hot).groupBy(*_STATE_KEYS)
+        return states.agg(action_values.alias("values"), F.count("*").alias("n_visits"))
 
-    return per_key(_steps(spark, data_dir), "agent_id", policy)
+    return per_key(steps, "agent_id", value_states).select(
+        *_STATE_KEYS,
+        (F.array_position("values", F.array_max("values")) - 1).cast("int").alias("best_action"),
+        F.array_max("values").alias("best_value"),
+        "n_visits",
+    )
 
 
 def policy_lookup(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Apply each agent's greedy policy to its test steps and look up the value of the next state."""
-    policy = checkpoint(greedy_policy(spark, data_dir).drop("n_visits"))
-    return policies.apply_policy(_test_steps(spark, data_dir, "next_state_key", "done"), policy, seed)
+    """Apply each agent's greedy policy to its test steps and look up the value of the next state.
+
+    In a state that training never met the action is drawn from a hash of the seed and the step, so it is repeatable.
+    """
+    ensure_checkpoint_dir(spark)
+    policy = greedy_policy(spark, data_dir).drop("n_visits").checkpoint()
+    actions = policy.select(*_STATE_KEYS, "best_action")
+    next_values = policy.select("agent_id", F.col("state_key").alias("next_state_key"), "best_value")
+
+    tests = (
+        spark.read.schema(AGENT_STEPS)
+        .parquet(f"{data_dir}/agent_steps.parquet")
+        .where(F.col("phase") == "test")
+        .withColumn("next_state_key", F.when(~F.col("done"), F.col("next_state_key")))
+        .select("step_id", *_STATE_KEYS, "n_actions", "next_state_key")
+        .distinct()
+    )
+    random_action = F.pmod(F.xxhash64(F.lit(f"action:{seed}"), "step_id"), "n_actions").cast("int")
+    return (
+        tests.join(actions, _STATE_KEYS, "left")
+        .join(next_values, ["agent_id", "next_state_key"], "left")
+        .select(
+            "step_id",
+            F.col("best_action").isNotNull().alias("seen"),
+            F.col("best_action").alias("greedy_action"),
+            F.coalesce("best_action", random_action).alias("chosen_action"),
+            F.coalesce("best_value", F.lit(0.0)).alias("next_value"),
+        )
+    )
 
 
 def epsilon_greedy_actions(spark: SparkSession, data_dir: str, epsilon: float = EPSILON, seed: int = SEED) -> DataFrame:
-    """Choose an exploring or the greedy action for every test step, the same way on every run."""
-    return policies.epsilon_greedy(_test_steps(spark, data_dir), greedy_policy(spark, data_dir), epsilon, seed)
+    """Choose a uniform action with probability ``epsilon``, and else the greedy one, for every test step.
+
+    Draws are hashes of the seed and the step, so unlike ``rand()`` they survive repartitioning and retried tasks.
+    """
+    tests = (
+        spark.read.schema(AGENT_STEPS)
+        .parquet(f"{data_dir}/agent_steps.parquet")
+        .where(F.col("phase") == "test")
+        .select("step_id", *_STATE_KEYS, "n_actions")
+        .distinct()
+    )
+    policy = greedy_policy(spark, data_dir).select(*_STATE_KEYS, "best_action")
+
+    explored = F.shiftrightunsigned(F.xxhash64(F.lit(f"explore:{seed}"), "step_id"), 11) / 2.0**53 < epsilon
+    random_action = F.pmod(F.xxhash64(F.lit(f"action:{seed}"), "step_id"), "n_actions").cast("int")
+    greedy_action = F.coalesce("best_action", F.lit(STAND))
+    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    return tests.join(policy.hint("rebalance"), _STATE_KEYS, "left").select(
+        "step_id",
+        greedy_action.alias("greedy_action"),
+        explored.alias("explored"),
+        F.when(explored, random_action).otherwise(greedy_action).alias("chosen_action"),
+    )

@@ -1,64 +1,268 @@
-"""Blackjack jobs over ``card_draws``, the log of every card dealt."""
+"""Blackjack jobs over ``card_draws``, the log of every card dealt: settled hands, card counts and decisions.
 
-from collections.abc import Callable
+Cards run from 1, an ace, to 10. Nothing here mixes tables, so all steps of a job share one shuffle by ``table_id``.
+Only a table too large for a task is kept spread, by hand, and counted blockwise.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
 
-from fitloom.operators import blackjack
-from fitloom.operators.blackjack import HAND_KEYS
-from fitloom.operators.hot_keys import per_key
-from fitloom.sources.tables import read_table
-from fitloom.storage import run_folder, save_table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fitloom.operators.action_values import EDGE_COLUMNS, sweep_values
+from fitloom.operators.ordering import restarting_sum, running_sums
+from fitloom.operators.skew import per_key
+from fitloom.sources.schemas import CARD_DRAWS
+from fitloom.storage import ensure_checkpoint_dir
 
-def _per_table(spark: SparkSession, data_dir: str, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """Run ``compute`` on the distinct cards, in one shuffle for all tables that are not hot."""
-    draws = read_table(spark, data_dir, "card_draws")
-    return per_key(draws, "table_id", lambda rows, hot: compute(blackjack.distinct_cards(rows), hot))
+STAND, HIT, DOUBLE = 0, 1, 2
+BEST_TOTAL = 21
+NATURAL_PAYOUT = 1.5
+# A hand that would begin with fewer cards left than this is dealt from a fresh deck.
+RESHUFFLE_BELOW = 15
+# Counting weights of the cards 1 to 10 (the "halves" system).
+CARD_WEIGHTS = [-1.0, 0.5, 1.0, 1.0, 1.5, 1.0, 0.5, 0.0, -0.5, -1.0]
 
+HAND_KEYS = ["table_id", "hand_no"]
 
-def _hands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_table(spark, data_dir, lambda dealt, _: blackjack.score_hands(dealt))
 
+def card_weight(card: str) -> Column:
+    """The counting weight of the card in the named column; 0 for an unread card."""
+    return F.coalesce(F.try_element_at(F.lit(CARD_WEIGHTS), card), F.lit(0.0))
 
-def _counted_hands(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
-    def count(dealt: DataFrame, hot: bool) -> DataFrame:
-        return blackjack.running_count(blackjack.score_hands(dealt), *kept, hot=hot)
 
-    return _per_table(spark, data_dir, count)
+def _total_and_usable_ace(card_sum: Column, has_ace: Column) -> tuple[Column, Column]:
+    """The value of some cards, and whether an ace counts 11 in it, which it does when that causes no bust."""
+    usable_ace = has_ace & (card_sum + 10 <= BEST_TOTAL)
+    return F.when(usable_ace, card_sum + 10).otherwise(card_sum).cast("int"), usable_ace
+
+
+def _distinct_cards(draws: DataFrame) -> DataFrame:
+    """Each dealt card once, with its counting ``weight``."""
+    return (
+        draws.withColumns({"is_player": F.col("holder") == "player", "is_double": F.col("cause") == "double"})
+        .select(*HAND_KEYS, "seq", "strategy", "face_up", "card", "left_before", "is_player", "is_double")
+        .dropDuplicates([*HAND_KEYS, "seq"])
+        .withColumn("weight", card_weight("card"))
+    )
+
+
+def _settled_hands(cards: DataFrame) -> DataFrame:
+    """One row per hand of distinct cards, with both totals, its reward and what it adds to the count.
+
+    A hand ``is_whole`` if both sides hold two or more cards and none is unread; otherwise its reward is null. A bust
+    loses even if the dealer busts too. Face-down cards are counted when they are turned, which never happens after the
+    player busts.
+    """
+    card, is_player, sides = F.col("card"), F.col("is_player"), []
+    for side, holds in (("player", is_player), ("dealer", ~is_player)):
+        sides += [
+            F.count_if(holds).alias(f"{side}_cards"),
+            F.coalesce(F.sum(F.when(holds, card)), F.lit(0)).alias(f"{side}_sum"),
+            F.bool_or(holds & card.eqNullSafe(1)).alias(f"{side}_ace"),
+        ]
+    hands = cards.groupBy(*HAND_KEYS).agg(
+        *sides,
+        F.coalesce(F.min_by("strategy", "seq"), F.lit("unknown")).alias("strategy"),
+        F.min_by(card, F.when(~is_player, F.col("seq"))).alias("dealer_card"),
+        F.bool_and(card.isNotNull()).alias("all_read"),
+        F.bool_or("is_double").alias("doubled"),
+        (F.min("left_before") < RESHUFFLE_BELOW).alias("fresh_deck"),
+        F.sum(F.when(F.col("face_up"), F.col("weight")).otherwise(0.0)).alias("face_up_weight"),
+        F.sum("weight").alias("full_weight"),
+    )
+
+    player_total, usable_ace = _total_and_usable_ace(F.col("player_sum"), F.col("player_ace"))
+    dealer_total, _ = _total_and_usable_ace(F.col("dealer_sum"), F.col("dealer_ace"))
+    scored = hands.withColumns(
+        {
+            "player_total": player_total,
+            "dealer_total": dealer_total,
+            "usable_ace": usable_ace,
+            "is_bust": F.col("player_sum") > BEST_TOTAL,
+            "is_natural": (F.col("player_cards") == 2) & (player_total == BEST_TOTAL),
+            "is_whole": F.col("all_read") & (F.least("player_cards", "dealer_cards") >= 2),
+        }
+    )
+
+    player, dealer, is_bust = F.col("player_total"), F.col("dealer_total"), F.col("is_bust")
+    payout = (
+        F.when(is_bust, -1.0)
+        .when((dealer > BEST_TOTAL) | (dealer < player), F.when(F.col("is_natural"), NATURAL_PAYOUT).otherwise(1.0))
+        .when(dealer == player, 0.0)
+        .otherwise(-1.0)
+    )
+    stake = F.when(F.col("doubled"), 2).otherwise(1)
+    return scored.withColumns(
+        {
+            "reward": F.when(F.col("is_whole"), payout * stake),
+            "counted_weight": F.when(is_bust, F.col("face_up_weight")).otherwise(F.col("full_weight")),
+        }
+    )
+
+
+def _with_running_count(hands: DataFrame, kept: list[str], hot: bool) -> DataFrame:
+    """Each hand's ``shoe_no`` and the shoe's card count before and after it, with the ``kept`` columns."""
+    narrow = hands.select(*HAND_KEYS, "counted_weight", "fresh_deck", *kept)
+    return restarting_sum(narrow, ["table_id"], ["hand_no"], "counted_weight", F.col("fresh_deck"), hot).select(
+        *HAND_KEYS,
+        F.col("segment_no").alias("shoe_no"),
+        (F.col("segment_sum") - F.col("counted_weight")).alias("count_before"),
+        F.col("segment_sum").alias("count_after"),
+        *kept,
+    )
+
+
+def _decisions(draws: DataFrame, hot: bool) -> DataFrame:
+    """Every decision of the player in whole hands: what was held and counted, the action, and the reward.
+
+    Each card after the player's second shows a decision to hit or double on the cards before it. The last card also
+    brings the decision to stand, unless the hand ended in a bust or a double. The ``next_`` columns tell what was held
+    and counted once the action was taken.
+    """
+    cards = _distinct_cards(draws)
+    n_decisions = F.col("player_cards") - F.when(F.col("is_bust") | F.col("doubled"), 2).otherwise(1)
+    hands = _settled_hands(cards).withColumn("n_decisions", n_decisions)
+    counted = _with_running_count(hands, ["reward", "dealer_card", "n_decisions"], hot)
+
+    card, weight, is_ace = F.col("card"), F.col("weight"), (F.col("card") == 1).cast("int")
+    drawn = cards.where(F.col("is_player") & card.isNotNull()).select(*HAND_KEYS, "seq", "card", "weight", "is_double")
+    amounts = {"n_cards": F.lit(1), "card_sum": card, "n_aces": is_ace, "weight_sum": weight}
+    n_cards, card_sum, n_aces, weight_sum = map(F.col, amounts)
+    to_draw = F.struct(
+        (n_cards - 3).alias("decision_no"),
+        (card_sum - card).alias("held_sum"),
+        (n_aces > is_ace).alias("held_ace"),
+        (weight_sum - weight).alias("held_weight"),
+        F.when(F.col("is_double"), DOUBLE).otherwise(HIT).alias("action_no"),
+    )
+    to_stand = F.struct(
+        F.when(n_cards == F.col("n_cards_total"), n_cards - 2).alias("decision_no"),
+        card_sum.alias("held_sum"),
+        (n_aces > 0).alias("held_ace"),
+        weight_sum.alias("held_weight"),
+        F.lit(STAND).alias("action_no"),
+    )
+    choices = (
+        running_sums(drawn, HAND_KEYS, ["seq"], amounts, hot)
+        .select(*HAND_KEYS, card_sum, n_aces, weight_sum, F.inline(F.array(to_draw, to_stand)))
+        .where(F.col("decision_no") >= 0)
+    )
+
+    total, usable_ace = _total_and_usable_ace(F.col("held_sum"), F.col("held_ace"))
+    next_total, next_usable_ace = _total_and_usable_ace(card_sum, n_aces > 0)
+    count_before_player = F.col("count_before") + card_weight("dealer_card")
+    done = F.col("decision_no") == F.col("n_decisions") - 1
+    return (
+        choices.join(counted.where(F.col("reward").isNotNull()), HAND_KEYS)
+        .where(F.col("decision_no") < F.col("n_decisions"))
+        .select(
+            *HAND_KEYS,
+            F.col("decision_no").cast("int"),
+            total.alias("player_total"),
+            usable_ace.alias("usable_ace"),
+            "dealer_card",
+            (count_before_player + F.col("held_weight")).alias("card_count"),
+            "action_no",
+            F.when(done, F.col("reward")).otherwise(0.0).alias("reward"),
+            done.alias("done"),
+            next_total.alias("next_total"),
+            next_usable_ace.alias("next_usable_ace"),
+            (count_before_player + weight_sum).alias("next_count"),
+        )
+    )
 
 
 def blackjack_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score both sides of every whole hand and settle it, with naturals and doubling."""
+    draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
+    hands = per_key(draws, "table_id", lambda rows, hot: _settled_hands(_distinct_cards(rows)))
     scores = ["player_total", "dealer_total", "usable_ace", "is_bust", "is_natural", "doubled"]
-    return _hands(spark, data_dir).where("is_whole").select(*HAND_KEYS, *scores, "reward")
+    return hands.where(F.col("is_whole")).select(*HAND_KEYS, *scores, "reward")
 
 
 def blackjack_strategy_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each strategy's wins, draws, losses and mean reward.
+    """Each strategy's wins, draws, losses and mean reward over its whole hands.
 
-    The values are written to ``strategies/is_whole=true`` and the hands left out to ``strategies/is_whole=false``.
+    Every other hand keeps a row of its own, named in ``left_out``, so one pass gives the values and that report. They
+    are written to ``strategies/is_whole=true`` and ``strategies/is_whole=false``.
     """
-    path = f"{run_folder(spark, 'blackjack', out_dir)}/strategies"
-    saved = save_table(blackjack.strategy_values(_hands(spark, data_dir)), path, ["is_whole"])
-    return saved.where("is_whole").drop("is_whole", "left_out")
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/blackjack-{uuid4().hex}"
+    draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
+    hands = per_key(draws, "table_id", lambda rows, hot: _settled_hands(_distinct_cards(rows)))
+
+    reward = F.col("reward")
+    left_out = F.when(~F.col("is_whole"), F.struct(*HAND_KEYS, "player_cards", "dealer_cards", "all_read"))
+    values = hands.groupBy("strategy", "is_whole", left_out.alias("left_out")).agg(
+        F.count("*").alias("n_hands"),
+        F.count_if(reward > 0).alias("wins"),
+        F.count_if(reward == 0).alias("draws"),
+        F.count_if(reward < 0).alias("losses"),
+        F.avg(reward).alias("mean_reward"),
+    )
+    values.write.partitionBy("is_whole").parquet(f"{out_dir}/strategies")
+    saved = spark.read.schema(values.schema).parquet(f"{out_dir}/strategies")
+    return saved.where(F.col("is_whole")).drop("is_whole", "left_out")
 
 
 def blackjack_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each table's hands into shoes and keep the running card count through them."""
-    return _counted_hands(spark, data_dir)
+    draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
 
+    def count_cards(rows: DataFrame, hot: bool) -> DataFrame:
+        return _with_running_count(_settled_hands(_distinct_cards(rows)), [], hot)
 
-def blackjack_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every decision of the player from the cards, with its counting state, action and reward."""
-    return _per_table(spark, data_dir, blackjack.decisions).drop("after")
+    return per_key(draws, "table_id", count_cards)
 
 
 def blackjack_count_edge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether counting pays: the mean reward by the count at the start of the hand."""
-    return blackjack.count_edge(_counted_hands(spark, data_dir, "strategy", "reward"))
+    """Whether counting pays: each strategy's mean reward by the count at the start of the hand, rounded down."""
+    draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
+
+    def count_cards(rows: DataFrame, hot: bool) -> DataFrame:
+        return _with_running_count(_settled_hands(_distinct_cards(rows)), ["strategy", "reward"], hot)
+
+    return (
+        per_key(draws, "table_id", count_cards)
+        .where(F.col("reward").isNotNull())
+        .groupBy("strategy", F.floor("count_before").cast("int").alias("count_level"))
+        .agg(F.count("*").alias("n_hands"), F.avg("reward").alias("mean_reward"))
+    )
+
+
+def blackjack_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every decision of the player from the cards, with its counting state, action and reward."""
+    draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
+    return per_key(draws, "table_id", _decisions).drop("next_total", "next_usable_ace", "next_count")
 
 
 def blackjack_counting_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from all dealt hands when to stand, hit or double at each total, dealer card and count."""
-    return blackjack.counting_strategy(_per_table(spark, data_dir, blackjack.decisions))
+    """Learn from all dealt hands when to stand, hit or double at each total, dealer card and count rounded down.
+
+    Values assume the best logged play afterwards, whoever played the hands. The dealer's card never changes within a
+    hand, so each is a graph of its own.
+    """
+    draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
+    state = F.concat_ws("|", "player_total", "usable_ace", F.floor("card_count"))
+    next_state = F.when(~F.col("done"), F.concat_ws("|", "next_total", "next_usable_ace", F.floor("next_count")))
+    edges = (
+        per_key(draws, "table_id", _decisions)
+        .withColumns({"state_key": state, "next_state_key": next_state, "next_actions": F.lit(0)})
+        .groupBy("dealer_card", *EDGE_COLUMNS)
+        .agg(F.count("*").alias("n_steps"), F.sum("reward").alias("reward_sum"))
+    )
+    parts = F.split("state_key", r"\|")
+    return (
+        sweep_values(edges, ["dealer_card"], gamma=1.0, n_sweeps=BEST_TOTAL)
+        .groupBy(
+            "dealer_card",
+            parts[0].cast("int").alias("player_total"),
+            parts[1].cast("boolean").alias("usable_ace"),
+            parts[2].cast("int").alias("count_level"),
+        )
+        .agg(
+            F.max_by("action_no", F.struct(F.round("q", 9), -F.col("action_no"))).alias("best_action"),
+            F.max("q").alias("best_value"),
+            F.sum("n_steps").alias("n_decisions"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""Value networks for board games, trained from replayed transitions.
+"""Training value networks for k-in-a-row games from the transitions replayed out of ``board_moves``.
 
 Every board, player and architecture has its own network: the one-hot planes, one hidden layer of rectifiers, and an
 output per cell. A dueling network (Wang et al., ICML 2016) has a further output for the value of the position.
@@ -11,20 +11,17 @@ Transitions are shuffled once, and weights stay in tables throughout.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.boards import FREE_MARK, O_MARK, X_MARK
-from fitloom.functions.columns import expressions
-from fitloom.functions.draws import shuffle_key
-from fitloom.operators.board_games import BOARD_KEYS
-from fitloom.operators.frames import fixed_partitions
-from fitloom.operators.joins import broadcast_if_small, lookup_join
-from fitloom.operators.temporal_difference import REWARD_SCALE
-from fitloom.storage import checkpoint
+from fitloom.operators.skew import broadcast_if_small
+from fitloom.plans.boards import BOARD_KEYS, FREE_MARK, O_MARK, REWARD_SCALE, X_MARK, own_transitions, referee
+from fitloom.sources.schemas import BOARD_MOVES
+from fitloom.storage import ensure_checkpoint_dir
 
 POOL_KEYS = [*BOARD_KEYS, "player"]
 NETWORK_KEYS = [*POOL_KEYS, "architecture"]
@@ -34,6 +31,8 @@ _PLANE_MARKS = np.frombuffer((X_MARK + O_MARK + FREE_MARK).encode(), np.uint8)
 
 @dataclass(frozen=True)
 class Settings:
+    """The size of the networks and how they are trained."""
+
     epochs: int = 4
     hidden_size: int = 64
     batch_size: int = 128
@@ -43,100 +42,8 @@ class Settings:
     seed: int = 0
 
 
-def replay_shards(transitions: DataFrame, settings: Settings) -> DataFrame:
-    """Pack own transitions, apart by ``held_out``, into rows that each hold a shuffled shard as lists."""
-    group = [*POOL_KEYS, "held_out"]
-    fields = ["state_key", "action_no", "reward", "next_state_key", "done"]
-    draw = shuffle_key(settings.seed, "replay", "game_id", "move_no").alias("draw")
-    rows = checkpoint(transitions.where("action_no IS NOT NULL").select(*group, *fields, draw))
-    sizes = rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {settings.shard_rows}) AS n_shards"))
-    shards = (
-        lookup_join(rows, sizes, group)
-        .withColumn("shard_no", F.expr("pmod(draw, n_shards)"))
-        .repartition(fixed_partitions(rows), *group, "shard_no")
-        .groupBy(*group, "shard_no")
-        .agg(F.expr(f"sort_array(collect_list(struct(draw, {', '.join(fields)}))) AS shard"))
-    )
-    return checkpoint(
-        shards.selectExpr(
-            *group,
-            "binary(concat_ws('', shard.state_key)) AS boards",
-            "binary(concat_ws('', shard.next_state_key)) AS next_boards",
-            "shard.action_no AS actions",
-            "shard.reward AS rewards",
-            "shard.done AS done",
-        )
-    )
-
-
-def train(shards: DataFrame, settings: Settings) -> DataFrame:
-    """The ``weights`` of every network after each epoch, with the transitions it saw and their mean error."""
-
-    def train_copy(network: Network, shard: _Shard) -> np.ndarray:
-        return np.r_[network.fit(shard, settings), network.weights]
-
-    training = shards.where("NOT held_out")
-    pairs = training.selectExpr("*", "explode(array('plain', 'dueling')) architecture", "NULL::array<double> weights")
-    epochs = []
-    for epoch_no in range(settings.epochs):
-        if epochs:
-            pairs = _beside(training, epochs[-1].select(*NETWORK_KEYS, "weights"))
-        networks = checkpoint(
-            _per_shard(pairs, NETWORK_KEYS, settings, train_copy)
-            .selectExpr(*NETWORK_KEYS, "n", "posexplode(result)")
-            .groupBy(*NETWORK_KEYS, "pos")
-            .agg(*expressions("sum(n) AS n", "sum(n * col) / sum(n) AS mean"))
-            .groupBy(*NETWORK_KEYS)
-            .agg(*expressions("max(n) AS n_trained", "sort_array(collect_list(struct(pos, mean))).mean AS means"))
-            .selectExpr(
-                *NETWORK_KEYS,
-                f"{epoch_no} AS epoch_no",
-                "n_trained",
-                "means[0] AS train_mae",
-                "slice(means, 2, array_size(means) - 1) AS weights",
-            )
-        )
-        epochs.append(networks)
-    return reduce(DataFrame.union, epochs)
-
-
-def evaluate(networks: DataFrame, shards: DataFrame, settings: Settings) -> DataFrame:
-    """Score every saved epoch on the held-out transitions, all in one pass.
-
-    ``test_mae`` is the temporal-difference error, ``legal_share`` how often the greedy cell is free, and
-    ``win_share`` how often the best free cell is the logged one in positions where that move won.
-    """
-
-    def score(network: Network, shard: _Shard) -> np.ndarray:
-        values, rows = network.forward(shard.planes)[1], np.arange(len(shard.actions))
-        free, won = shard.planes[:, -values.shape[1] :], shard.rewards > 0
-        error = np.abs(values[rows, shard.actions] - network.targets(shard, settings.gamma)).sum()
-        wins_found = won & (np.where(free, values, -np.inf).argmax(axis=1) == shard.actions)
-        return np.array([error, free[rows, values.argmax(axis=1)].sum(), won.sum(), wins_found.sum()])
-
-    epoch = [*NETWORK_KEYS, "epoch_no"]
-    scores = (
-        _per_shard(_beside(shards.where("held_out"), networks), epoch, settings, score)
-        .groupBy(*epoch)
-        .agg(
-            *expressions(
-                "sum(n) AS n_tested",
-                "sum(result[0]) / sum(n) AS test_mae",
-                "sum(result[1]) / sum(n) AS legal_share",
-                "try_divide(sum(result[3]), sum(result[2])) AS win_share",
-            )
-        )
-    )
-    return networks.drop("weights").join(scores, epoch, "left").fillna({"n_tested": 0})
-
-
-def _beside(shards: DataFrame, networks: DataFrame) -> DataFrame:
-    """Each shard with each network of its pool. While the networks are few, the shards stay where they are."""
-    return shards.join(broadcast_if_small(networks, _MAX_BROADCAST_NETWORKS)[0], POOL_KEYS)
-
-
 class _Shard:
-    """One packed row as arrays."""
+    """One row of packed transitions as arrays."""
 
     def __init__(self, row: dict[str, pa.Scalar]) -> None:
         self.actions, rewards, self.done = (np.asarray(row[name].values) for name in ("actions", "rewards", "done"))
@@ -168,6 +75,7 @@ class Network:
         return hidden, hidden @ (self.second @ self.combine)
 
     def targets(self, shard: _Shard, gamma: float) -> np.ndarray:
+        """Each transition's reward plus the discounted best value of where it led."""
         return shard.rewards + gamma * ~shard.done * self.forward(shard.next_planes)[1].max(axis=1)
 
     def gradient(self, planes: np.ndarray, actions: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,4 +114,119 @@ def _per_shard(
                 outputs = {"n": [len(shard.actions)], "result": [result]}
                 yield pa.record_batch({name: batch[name][i : i + 1] for name in keys} | outputs)
 
-    return pairs.mapInArrow(run, pairs.selectExpr(*keys, "0L AS n", "weights AS result").schema)
+    return pairs.mapInArrow(run, f"{pairs.select(*keys).schema.toDDL()}, n bigint, result array<double>")
+
+
+def replay_shards(transitions: DataFrame, settings: Settings) -> DataFrame:
+    """Pack own transitions, apart by ``held_out``, into rows that each hold a shuffled shard as lists."""
+    ensure_checkpoint_dir(transitions.sparkSession)
+    group = [*POOL_KEYS, "held_out"]
+    fields = ["state_key", "action_no", "reward", "next_state_key", "done"]
+    draw = F.xxhash64(F.lit(f"replay:{settings.seed}"), "game_id", "move_no")
+    rows = transitions.where(F.col("action_no").isNotNull()).select(*group, *fields, draw.alias("draw")).checkpoint()
+    n_shards = F.ceil(F.count("*") / settings.shard_rows)
+    sizes, _ = broadcast_if_small(rows.groupBy(*group).agg(n_shards.alias("n_shards")))
+    # The number of partitions is given, or adaptive execution would merge shards that are small but costly to train on.
+    n_partitions = int(transitions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.join(sizes, group)
+        .withColumn("shard_no", F.pmod("draw", "n_shards"))
+        .repartition(n_partitions, *group, "shard_no")
+        .groupBy(*group, "shard_no")
+        .agg(F.sort_array(F.collect_list(F.struct("draw", *fields))).alias("shard"))
+        .select(
+            *group,
+            F.array_join("shard.state_key", "").cast("binary").alias("boards"),
+            F.array_join("shard.next_state_key", "").cast("binary").alias("next_boards"),
+            F.col("shard.action_no").alias("actions"),
+            F.col("shard.reward").alias("rewards"),
+            F.col("shard.done").alias("done"),
+        )
+        .checkpoint()
+    )
+
+
+def train(shards: DataFrame, settings: Settings) -> DataFrame:
+    """The ``weights`` of every network after each epoch, with the transitions it saw and their mean error."""
+
+    def train_copy(network: Network, shard: _Shard) -> np.ndarray:
+        return np.r_[network.fit(shard, settings), network.weights]
+
+    training = shards.where(~F.col("held_out"))
+    pairs = training.withColumn("architecture", F.explode(F.lit(["plain", "dueling"])))
+    pairs = pairs.withColumn("weights", F.lit(None).cast("array<double>"))
+    epochs = []
+    for epoch_no in range(settings.epochs):
+        if epochs:
+            # While the networks are few, they go to the shards and the shards stay where they are.
+            latest, _ = broadcast_if_small(epochs[-1].select(*NETWORK_KEYS, "weights"), _MAX_BROADCAST_NETWORKS)
+            pairs = training.join(latest, POOL_KEYS)
+        averaged = (
+            _per_shard(pairs, NETWORK_KEYS, settings, train_copy)
+            .select(*NETWORK_KEYS, "n", F.posexplode("result").alias("slot", "value"))
+            .groupBy(*NETWORK_KEYS, "slot")
+            .agg(F.sum("n").alias("n_trained"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"))
+            .groupBy(*NETWORK_KEYS, "n_trained")
+            .agg(F.sort_array(F.collect_list(F.struct("slot", "mean")))["mean"].alias("means"))
+            .select(
+                *NETWORK_KEYS,
+                F.lit(epoch_no).alias("epoch_no"),
+                "n_trained",
+                F.col("means")[0].alias("train_mae"),
+                F.slice("means", 2, F.array_size("means") - 1).alias("weights"),
+            )
+        )
+        epochs.append(averaged.checkpoint())
+    return reduce(DataFrame.unionByName, epochs)
+
+
+def evaluate(networks: DataFrame, shards: DataFrame, settings: Settings) -> DataFrame:
+    """Score every saved epoch on the held-out transitions, all in one pass.
+
+    ``test_mae`` is the temporal-difference error, ``legal_share`` how often the greedy cell is free, and
+    ``win_share`` how often the best free cell is the logged one in positions where that move won.
+    """
+
+    def score(network: Network, shard: _Shard) -> np.ndarray:
+        values, rows = network.forward(shard.planes)[1], np.arange(len(shard.actions))
+        free, won = shard.planes[:, -values.shape[1] :], shard.rewards > 0
+        error = np.abs(values[rows, shard.actions] - network.targets(shard, settings.gamma)).sum()
+        wins_found = won & (np.where(free, values, -np.inf).argmax(axis=1) == shard.actions)
+        return np.array([error, free[rows, values.argmax(axis=1)].sum(), won.sum(), wins_found.sum()])
+
+    epoch = [*NETWORK_KEYS, "epoch_no"]
+    candidates, _ = broadcast_if_small(networks, _MAX_BROADCAST_NETWORKS)
+    total_error, n_legal, n_won, n_wins_found = (F.sum(F.col("result")[slot]) for slot in range(4))
+    scores = (
+        _per_shard(shards.where(F.col("held_out")).join(candidates, POOL_KEYS), epoch, settings, score)
+        .groupBy(*epoch)
+        .agg(
+            F.sum("n").alias("n_tested"),
+            (total_error / F.sum("n")).alias("test_mae"),
+            (n_legal / F.sum("n")).alias("legal_share"),
+            F.try_divide(n_wins_found, n_won).alias("win_share"),
+        )
+    )
+    return networks.drop("weights").join(scores, epoch, "left").fillna({"n_tested": 0})
+
+
+def board_network_training(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    epochs: int = Settings.epochs,
+    learning_rate: float = Settings.learning_rate,
+    shard_rows: int = Settings.shard_rows,
+) -> DataFrame:
+    """Train plain and dueling value networks for both players on self-play, and score every epoch on the test games.
+
+    The weights of every network and epoch are saved.
+    """
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/networks-{uuid4().hex}"
+    settings = Settings(epochs=epochs, learning_rate=learning_rate, shard_rows=shard_rows)
+    games = referee(spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet"))
+    shards = replay_shards(own_transitions(games).withColumn("held_out", F.col("agent_side") != 0), settings)
+
+    networks = train(shards, settings)
+    networks.write.parquet(f"{out_dir}/networks")
+    return evaluate(spark.read.schema(networks.schema).parquet(f"{out_dir}/networks"), shards, settings)

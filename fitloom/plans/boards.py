@@ -1,65 +1,279 @@
-"""Jobs over ``board_moves``, the log of k-in-a-row games."""
+"""Jobs over ``board_moves``, the log of k-in-a-row games: refereeing, reports, Q-tables and network errors.
 
-from pyspark.sql import DataFrame, SparkSession
+A board is a text key that lists the cells row by row: 2 for player 1 (X), 0 for player -1 (O) and 1 for a free cell.
+One shuffle brings each game's moves into one row, and the game is replayed by native expressions on that row. A game's
+``agent_side`` is the same in all its moves, 0 for self-play, so filters on it go to the scan.
+"""
+
+import math
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.boards import FREE_MARK, count_marks
-from fitloom.operators import board_games, policies, temporal_difference, value_iteration, value_networks
-from fitloom.operators.board_games import BOARD_KEYS
-from fitloom.operators.episodes import REPLAY_CAPACITY
-from fitloom.operators.q_learning import SLICE_ROWS, QLearning, single_setting
-from fitloom.operators.sampling import BATCH_SIZE
-from fitloom.sources.tables import read_table
-from fitloom.storage import checkpoint, run_folder, save_table
-
-# A game's side is the same in all its rows, so these filters go to the scan.
-SELF_PLAY, TESTS = "agent_side = 0", "agent_side != 0"
+from fitloom.functions.arrays import all_finite
+from fitloom.operators.action_values import EDGE_COLUMNS, MAX_TASK_EDGES, SLICE_ROWS, QLearning, settle_values
+from fitloom.sources.schemas import BOARD_MOVES
+from fitloom.storage import ensure_checkpoint_dir
+
+X_MARK, FREE_MARK, O_MARK = "2", "1", "0"
+ILLEGAL_REWARD = -10
+# Rewards run from -10 to 1; dividing by their span keeps the targets near the networks' output range.
+REWARD_SCALE = 11
+REPLAY_CAPACITY = 10_000
+BATCH_SIZE = 256
 SEED = 0
+BOARD_KEYS = ["n_rows", "n_cols", "n_win"]
+
+_GAME_SETTINGS = ["run_id", "strategy", "episode_no", "agent_side", *BOARD_KEYS]
+_PAGE_BITS = 16
+# The sketch is exact up to 2^14 positions and has a standard error under 1% beyond.
+_SKETCH_BITS = 14
+_SALTS_MERGED_AT_ONCE = 100
+
 
+def _cell_number(row: Column, col: Column) -> Column:
+    """The number of a cell on the row's board, counted row by row from 0; null off the board."""
+    n_rows, n_cols = F.col("n_rows"), F.col("n_cols")
+    return F.when((F.least(row, col) >= 0) & (row < n_rows) & (col < n_cols), row * n_cols + col)
 
-def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "board_moves")
 
+def _free_cells(key: str) -> Column:
+    """The numbers of the free cells of the board in the named column, ascending."""
+    cells = F.sequence(F.lit(0), F.octet_length(key) - 1)
+    return F.filter(cells, lambda cell: F.substr(key, cell + 1, F.lit(1)) == FREE_MARK)
 
-def _games(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
-    return board_games.referee(_moves(spark, data_dir).where(condition))
+
+def _gather_games(moves: DataFrame, carried: tuple[str, ...]) -> DataFrame:
+    """One row per game: its first move's settings, ``n_logged`` distinct moves, and the first of them in ``moves``.
+
+    A game is over after as many moves as the board has cells, but a faulty log may go on. To bound what is gathered,
+    move numbers beyond the first page of 65,536 are first cut to that many per page, and the rest, which can never
+    count, are only counted. For sound logs the Parquet statistics show that there are none, and nothing is read.
+    """
+    fields = ["move_no", "player", "row_i", "col_j", *carried]
+    moves = moves.select("game_id", *_GAME_SETTINGS, *fields)
+    n_cells = F.col("n_rows") * F.col("n_cols")
+    on_first_page = F.col("move_no").between(0, (1 << _PAGE_BITS) - 1)
+    page = Window.partitionBy("game_id", F.shiftright("move_no", _PAGE_BITS))
+    n_surplus = F.greatest(F.count("*").over(page) - n_cells, F.lit(0))
+    other_pages = (
+        moves.where(~on_first_page)
+        .dropDuplicates(["game_id", "move_no"])
+        .withColumn("place", F.row_number().over(page.orderBy("move_no")))
+        .withColumn("n_cut", F.when(F.col("place") == 1, n_surplus).otherwise(0))
+        .where(F.col("place") <= n_cells)
+        .drop("place")
+    )
+    return (
+        moves.where(on_first_page)
+        .withColumn("n_cut", F.lit(0))
+        .unionByName(other_pages)
+        .groupBy("game_id")
+        .agg(
+            *(F.min_by(name, "move_no").alias(name) for name in _GAME_SETTINGS),
+            F.collect_set(F.struct(*fields)).alias("logged"),
+            F.sum("n_cut").alias("n_cut"),
+        )
+        .select(
+            "game_id",
+            *_GAME_SETTINGS,
+            (F.array_size("logged") + F.col("n_cut")).alias("n_logged"),
+            F.slice(F.sort_array("logged"), 1, n_cells).alias("moves"),
+        )
+    )
+
+
+def referee(moves: DataFrame, *carried: str) -> DataFrame:
+    """Replay every game from an empty board. ``carried`` names further columns to keep with each move.
+
+    A move to a null, off-board or taken cell is illegal and ends the game, as do a line of ``n_win`` and a full board.
+    Each game's row has its ``ending`` (win, draw, illegal or unfinished), the ``winner``, the number ``n_played`` of
+    moves that count, and the lists ``moves``, ``cells`` and ``boards``, the last starting with the empty board.
+
+    These boards have a '/' after each row, so that no line can wrap around an edge. A line is then one mark repeated
+    with a fixed gap: along a row, down a column, or down either diagonal.
+    """
+    n_rows, n_cols, n_win = map(F.col, BOARD_KEYS)
+    cells = F.transform("moves", lambda move: _cell_number(move["row_i"], move["col_j"]))
+    is_illegal = F.transform("cells", lambda cell, turn: cell.isNull() | (F.array_position("cells", cell) <= turn))
+    n_legal = F.array_position(F.array_append(is_illegal, True), True).cast("int") - 1
+
+    def play(so_far: Column, move: Column) -> Column:
+        place = move["row_i"] * (n_cols + 1) + move["col_j"] + 1
+        return F.array_append(so_far, F.overlay(F.element_at(so_far, -1), (move["player"] + 1).cast("string"), place))
+
+    empty_board = F.repeat(F.concat(F.repeat(F.lit(FREE_MARK), n_cols), F.lit("/")), n_rows)
+    boards = F.aggregate(F.slice("moves", 1, n_legal), F.array(empty_board), play)
+
+    repeats = F.concat(F.lit("{"), (n_win - 1).cast("string"), F.lit("}"))
+    gaps = n_cols, n_cols + 1, n_cols - 1
+    directions = [F.concat(F.lit("(?:.{"), gap.cast("string"), F.lit(r"}\1)"), repeats) for gap in gaps]
+    line = F.concat(F.lit(rf"([{O_MARK}{X_MARK}])(?:\1"), F.concat_ws("|", repeats, *directions), F.lit(")"))
+
+    def lacks_line(board: Column) -> Column:
+        return F.regexp_count(board, F.col("line")) == 0
+
+    # A line never disappears, and it nearly always comes with the last move, so two searches settle most games.
+    n_boards, n_moves = F.array_size("boards"), F.array_size("moves")
+    won_after = (
+        F.when(lacks_line(F.element_at("boards", -1)), None)
+        .when(lacks_line(F.element_at("boards", -2)), n_boards - 1)
+        .otherwise(F.array_size(F.filter("boards", lacks_line)))
+    )
+    ending = (
+        F.when(F.col("won_after").isNotNull(), "win")
+        .when(n_boards > n_rows * n_cols, "draw")
+        .when(n_boards <= n_moves, "illegal")
+        .otherwise("unfinished")
+    )
+    # Exploding a one-element array keeps the optimiser from repeating a costly expression wherever it is read.
+    return (
+        _gather_games(moves, carried)
+        .withColumn("cells", F.explode(F.array(cells)))
+        .select("*", F.inline(F.array(F.struct(boards.alias("boards"), line.alias("line")))))
+        .withColumn("won_after", F.explode(F.array(won_after)))
+        .withColumns(
+            {
+                "ending": ending,
+                "winner": F.get("moves", F.col("won_after") - 1)["player"],
+                "n_played": F.coalesce("won_after", F.least(n_boards, n_moves)),
+                "final_key": F.replace(F.get("boards", F.coalesce("won_after", n_boards - 1)), F.lit("/")),
+            }
+        )
+        .drop("line", "won_after")
+    )
+
+
+def played_moves(games: DataFrame) -> DataFrame:
+    """One row per move that counts: the game's columns, its ``turn`` from 0, and ``state_key``, the board before it."""
+    return games.select("*", F.posexplode(F.slice("moves", 1, F.col("n_played"))).alias("turn", "move")).withColumns(
+        {
+            "move_no": F.col("move.move_no"),
+            "player": F.col("move.player"),
+            "state_key": F.replace(F.get("boards", F.col("turn")), F.lit("/")),
+            "action_no": F.get("cells", F.col("turn")),
+        }
+    )
+
+
+def own_transitions(games: DataFrame) -> DataFrame:
+    """Each move with the board at the same player's ``next_move``, or with the final board and that player's reward.
+
+    A last move has a row only if its outcome is known: the game was won or drawn, or the move itself was illegal.
+    """
+    turn, next_turn, ending, player = F.col("turn"), F.col("next_turn"), F.col("ending"), F.col("player")
+    later_players = F.slice("moves.player", turn + 2, F.col("n_played") - turn - 1)
+    turns_to_next = F.nullif(F.array_position(later_players, player), F.lit(0)).cast("int")
+    reward = (
+        F.when(next_turn.isNotNull() | (ending == "draw"), 0)
+        .when(ending == "win", F.col("winner") * player)
+        .when((ending == "illegal") & (turn == F.col("n_played") - 1), ILLEGAL_REWARD)
+    )
+    return (
+        played_moves(games)
+        .withColumn("next_turn", F.explode(F.array(turn + turns_to_next)))
+        .withColumns(
+            {
+                "next_state_key": F.coalesce(F.replace(F.get("boards", next_turn), F.lit("/")), "final_key"),
+                "reward": reward,
+                "done": next_turn.isNull(),
+                "next_move": F.get("moves", next_turn),
+            }
+        )
+        .where(F.col("reward").isNotNull())
+    )
 
 
 def board_game_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Referee every game: find its first completed line, full board or illegal move."""
-    return board_games.outcomes(_games(spark, data_dir))
+    """Referee every game: how and when it ended, its reward from the side of player 1, and its last board."""
+    games = referee(spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet"))
+    ending, winner = F.col("ending"), F.col("winner")
+    reward = F.when(ending == "win", winner).when(ending == "draw", 0).when(ending == "illegal", ILLEGAL_REWARD)
+    return games.select(
+        "game_id",
+        "ending",
+        F.when(ending != "unfinished", F.get("moves", F.col("n_played") - 1)["move_no"]).alias("end_move"),
+        reward.alias("reward"),
+        (F.col("n_logged") - F.col("n_played")).cast("int").alias("n_ignored"),
+        "final_key",
+    )
 
 
 def board_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position before every move as a text key, with its free cells and the move's cell."""
-    return board_games.positions(_games(spark, data_dir))
+    """The position before every move, its free cells, and where among those the move is; null if it is illegal."""
+    games = referee(spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet"))
+    free_index = F.nullif(F.array_position("free_cells", F.col("action_no")), F.lit(0)).cast("int") - 1
+    return (
+        played_moves(games)
+        .withColumn("free_cells", F.explode(F.array(_free_cells("state_key"))))
+        .select("game_id", "move_no", "state_key", "free_cells", "action_no", free_index.alias("free_index"))
+    )
 
 
 def board_planes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every different position as the three one-hot planes that a network takes."""
-    return board_games.position_planes(_games(spark, data_dir))
+    """Every different position with its number of visits, as the three one-hot planes that a network takes."""
+    games = referee(spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet"))
+    planes = {
+        name: F.split(F.translate("state_key", X_MARK + O_MARK + FREE_MARK, bits), "").cast("array<int>")
+        for name, bits in (("x_plane", "100"), ("o_plane", "010"), ("free_plane", "001"))
+    }
+    positions = played_moves(games).groupBy("n_rows", "n_cols", "state_key").agg(F.count("*").alias("n_visits"))
+    return positions.withColumns(planes)
 
 
 def board_own_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's transitions from one own turn to the next, with rewards from that player's side."""
-    return board_games.own_transitions(_games(spark, data_dir)).select(
+    games = referee(spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet"))
+    return own_transitions(games).select(
         "game_id", "move_no", "player", "state_key", "action_no", "next_state_key", "reward", "done"
     )
 
 
 def board_state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different positions each run has met, which is how large its Q-table grows."""
-    return board_games.state_coverage(_games(spark, data_dir))
+    """How many different positions each run has met, which is how large its Q-table grows.
+
+    Games and moves are counted exactly, and positions by a sketch that no row order changes.
+    """
+    games = referee(spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet"))
+    runs = played_moves(games).groupBy("run_id")
+    return runs.agg(
+        F.count_if(F.col("turn") == 0).alias("n_games"),
+        F.count("*").alias("n_moves"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("state_key", _SKETCH_BITS)).alias("n_positions"),
+    )
 
 
 def board_win_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the strategies by their share of wins against a random player, as X and as O."""
-    return board_games.win_shares(_games(spark, data_dir, TESTS))
+    """Rank the strategies by their share of wins in finished games against a random player, per board and side."""
+    moves = spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet")
+    best_first = Window.partitionBy(*BOARD_KEYS, "agent_side").orderBy(F.desc("win_share"))
+    return (
+        referee(moves.where(F.col("agent_side") != 0))
+        .where(F.col("ending") != "unfinished")
+        .groupBy(*BOARD_KEYS, "agent_side", "strategy")
+        .agg(F.count("*").alias("n_games"), F.count_if(F.col("winner") == F.col("agent_side")).alias("wins"))
+        .withColumn("win_share", F.col("wins") / F.col("n_games"))
+        .withColumn("rank_no", F.rank().over(best_first))
+    )
 
 
 def board_signed_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learning progress: wins minus losses per test game at each training checkpoint."""
-    return board_games.signed_rates(_games(spark, data_dir, TESTS))
+    """Learning progress: wins minus losses per won or drawn test game, at each training checkpoint, for both sides."""
+    moves = spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet")
+    side = F.col("agent_side")
+    score = F.coalesce("winner", F.lit(0)) * side
+    return (
+        referee(moves.where(side != 0))
+        .where(F.col("ending").isin("win", "draw"))
+        .groupBy("run_id", "episode_no")
+        .agg(
+            F.count_if(side == 1).alias("x_games"),
+            F.avg(F.when(side == 1, score)).alias("x_rate"),
+            F.count_if(side == -1).alias("o_games"),
+            F.avg(F.when(side == -1, score)).alias("o_rate"),
+        )
+    )
 
 
 def board_q_learning(
@@ -71,72 +285,170 @@ def board_q_learning(
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Learn and write both players' Q-tables from each run's self-play games. A winning move is worth 1 at once."""
-    learning = QLearning(["run_id", "player"], ["game_id", "move_no"], [alpha], [gamma], slice_rows)
-    steps = board_games.legal_transitions(_games(spark, data_dir, SELF_PLAY)).select(
-        *learning.keys,
-        *learning.order,
-        "state_key",
-        "action_no",
-        "next_state_key",
-        count_marks("next_state_key", F.lit(FREE_MARK)).alias("next_actions"),
-        F.expr("double(reward) AS reward"),
-        F.expr("reward = 1 AS overwrite"),
+    shared_dir = ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{shared_dir}/self-play-{uuid4().hex}"
+    moves = spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet")
+    learner, order = ["run_id", "player"], ["game_id", "move_no"]
+    n_free_next = F.length("next_state_key") - F.length(F.replace("next_state_key", F.lit(FREE_MARK)))
+    steps = (
+        own_transitions(referee(moves.where(F.col("agent_side") == 0)))
+        .where(F.col("reward") != ILLEGAL_REWARD)
+        .withColumn("next_state_key", F.when(~F.col("done"), F.col("next_state_key")))
+        .withColumn("next_actions", n_free_next)
+        .select(*learner, *order, *EDGE_COLUMNS, F.col("reward").cast("double"))
+        .withColumn("overwrite", F.col("reward") == 1)
+        .checkpoint()
     )
-    q_tables = single_setting(learning.replay(checkpoint(steps)))
-    return save_table(q_tables, f"{run_folder(spark, 'self-play', out_dir)}/q_tables")
+    q_tables = QLearning(learner, order, [alpha], [gamma], slice_rows).replay(steps).withColumn("q", F.col("q")[0])
+    q_tables.write.parquet(f"{out_dir}/q_tables")
+    return spark.read.schema(q_tables.schema).parquet(f"{out_dir}/q_tables")
 
 
 def board_policy_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """What the Q-tables learned from self-play would have played at each of the agent's moves in the test games."""
-    agent_moves = board_games.played_moves(_games(spark, data_dir, TESTS)).where("player = agent_side")
-    return policies.apply_board_policy(agent_moves, board_q_learning(spark, data_dir, out_dir), seed)
+    """What the Q-tables learned from self-play would have played at each of the agent's moves in the test games.
 
+    Free cells that were never tried count 0 and the lowest cell wins ties. In an unseen position a free cell is drawn
+    from a hash of the seed and the move, so the choice is repeatable.
+    """
+    state = ["run_id", "player", "state_key"]
 
-def board_value_iteration(
-    spark: SparkSession, data_dir: str, max_task_edges: int = value_iteration.MAX_TASK_EDGES
-) -> DataFrame:
+    def cost_of(cell: Column) -> Column:
+        return F.struct((0.0 - F.coalesce(F.try_element_at("q", cell), F.lit(0.0))).alias("cost"), cell.alias("cell"))
+
+    policy = (
+        board_q_learning(spark, data_dir, out_dir)
+        .groupBy(*state)
+        .agg(F.map_from_entries(F.collect_list(F.struct("action_no", "q"))).alias("q"))
+        .select(*state, F.array_min(F.transform(_free_cells("state_key"), cost_of))["cell"].alias("greedy_cell"))
+    )
+
+    moves = spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet")
+    test_moves = played_moves(referee(moves.where(F.col("agent_side") != 0)))
+    n_free = F.length("state_key") - F.length(F.replace("state_key", F.lit(FREE_MARK)))
+    random_place = F.pmod(F.xxhash64(F.lit(f"cell:{seed}"), "game_id", "move_no"), n_free).cast("int")
+    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    return (
+        test_moves.where(F.col("player") == F.col("agent_side"))
+        .join(policy.hint("rebalance"), state, "left")
+        .select(
+            "game_id",
+            "move_no",
+            F.col("action_no").alias("played_cell"),
+            F.col("greedy_cell").isNotNull().alias("seen"),
+            "greedy_cell",
+            F.coalesce("greedy_cell", F.get(_free_cells("state_key"), random_place)).alias("chosen_cell"),
+        )
+    )
+
+
+def board_value_iteration(spark: SparkSession, data_dir: str, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Pool all games of a board and back each player's values up from the ends of the games until they settle."""
+    games = referee(spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet"))
     pool = [*BOARD_KEYS, "player"]
-    steps = board_games.legal_transitions(_games(spark, data_dir)).withColumn("next_actions", F.lit(0))
-    own_marks = count_marks("state_key", F.expr("string(player + 1)"))
-    edges = value_iteration.transition_edges(steps, pool)
-    values = value_iteration.settle_values(edges, pool, 1.0, own_marks, max_task_edges)
+    edges = (
+        own_transitions(games)
+        .where(F.col("reward") != ILLEGAL_REWARD)
+        .withColumns({"next_state_key": F.when(~F.col("done"), F.col("next_state_key")), "next_actions": F.lit(0)})
+        .groupBy(*pool, *EDGE_COLUMNS)
+        .agg(F.count("*").alias("n_steps"), F.sum("reward").cast("double").alias("reward_sum"))
+    )
+    # Every transition adds exactly one own mark, so their number is a position's depth.
+    own_mark = (F.col("player") + 1).cast("string")
+    depth = F.length("state_key") - F.length(F.replace("state_key", own_mark))
+    values = settle_values(edges, pool, 1.0, depth, max_task_edges)
     return values.select(*pool, "state_key", "action_no", "n_steps", "q")
 
 
 def dueling_q_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine a dueling network's value and advantage outputs into action values, and mark its greedy cell."""
-    return temporal_difference.dueling_values(_moves(spark, data_dir))
+    """Combine a dueling network's outputs into action values, and mark its greedy cell.
+
+    A cell's value is the position's value plus the cell's advantage minus the mean advantage (Wang et al., ICML 2016).
+    """
+    n_cells = F.col("n_rows") * F.col("n_cols")
+    mean_score = F.aggregate("net_scores", F.lit(0.0), lambda total, score: total + score) / F.array_size("net_scores")
+    return (
+        spark.read.schema(BOARD_MOVES)
+        .parquet(f"{data_dir}/board_moves.parquet")
+        .where((F.abs("net_value") < math.inf) & all_finite(F.col("net_scores"), n_cells))
+        .select("game_id", "move_no", "net_value", "net_scores")
+        .dropDuplicates(["game_id", "move_no"])
+        .withColumn("offset", F.col("net_value") - mean_score)
+        .withColumn("best_cell", F.array_position("net_scores", F.array_max("net_scores")) - 1)
+        .select("*", F.posexplode_outer("net_scores").alias("cell", "advantage"))
+        .select(
+            "game_id",
+            "move_no",
+            "cell",
+            (F.col("advantage") + F.col("offset")).alias("q"),
+            (F.col("cell") == F.col("best_cell")).alias("is_best"),
+        )
+    )
 
 
-def td_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temporal-difference target and error of every transition that a network played."""
-    errors = temporal_difference.td_errors(_moves(spark, data_dir))
-    return errors.select("game_id", "move_no", "q", "td_target", "abs_error")
+def _td_errors(moves: DataFrame, gamma: float) -> DataFrame:
+    """The own transitions that a network played, with the move's value ``q``, its ``td_target`` and ``abs_error``.
 
+    Each move's scores are reduced to two numbers, its own value and the best one, before the games are gathered.
+    """
+    n_cells = F.col("n_rows") * F.col("n_cols")
+    mean_score = F.aggregate("net_scores", F.lit(0.0), lambda total, score: total + score) / n_cells
+    dueling_offset = F.when(F.abs("net_value") < math.inf, F.col("net_value") - mean_score).otherwise(0.0)
+    valued = moves.withColumn("offset", F.when(all_finite(F.col("net_scores"), n_cells), dueling_offset)).withColumns(
+        {
+            "own_value": F.get("net_scores", _cell_number(F.col("row_i"), F.col("col_j"))) + F.col("offset"),
+            "best_value": F.array_max("net_scores") + F.col("offset"),
+        }
+    )
+    future = F.when(F.col("done"), 0.0).otherwise(gamma * F.col("next_move.best_value"))
+    return (
+        own_transitions(referee(valued, "own_value", "best_value"))
+        .withColumns({"q": F.col("move.own_value"), "td_target": F.col("reward") / REWARD_SCALE + future})
+        .withColumn("abs_error", F.abs(F.col("q") - F.col("td_target")))
+        .where(F.col("abs_error").isNotNull())
+        .select("run_id", "player", "game_id", "move_no", "q", "td_target", "abs_error")
+    )
 
-def td_minibatch_loss(
-    spark: SparkSession, data_dir: str, capacity: int = REPLAY_CAPACITY, batch_size: int = BATCH_SIZE, seed: int = SEED
-) -> DataFrame:
-    """Fill each network player's replay memory from self-play, draw a batch from it and measure the mean error."""
-    errors = temporal_difference.td_errors(_moves(spark, data_dir).where(SELF_PLAY))
-    return temporal_difference.minibatch_loss(errors, capacity, batch_size, seed)
+
+def td_targets(spark: SparkSession, data_dir: str, gamma: float = 1.0) -> DataFrame:
+    """The temporal-difference target and error of every transition that a network played."""
+    moves = spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet")
+    return _td_errors(moves, gamma).drop("run_id", "player")
 
 
-def board_network_training(
+def td_minibatch_loss(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
-    epochs: int = value_networks.Settings.epochs,
-    learning_rate: float = value_networks.Settings.learning_rate,
-    shard_rows: int = value_networks.Settings.shard_rows,
+    capacity: int = REPLAY_CAPACITY,
+    batch_size: int = BATCH_SIZE,
+    seed: int = SEED,
+    gamma: float = 1.0,
 ) -> DataFrame:
-    """Train plain and dueling value networks for both players on self-play, and score every epoch on the test games.
+    """Fill each network player's replay memory from self-play, draw a batch from it and measure the mean error.
 
-    The weights of every network and epoch are saved.
+    The memory is a player's latest ``capacity`` transitions. They are among the latest of their salt too, so a long
+    history is trimmed per salt first, in rounds with ever fewer salts. No batch is drawn from a memory that is short.
     """
-    settings = value_networks.Settings(epochs=epochs, learning_rate=learning_rate, shard_rows=shard_rows)
-    transitions = board_games.own_transitions(_games(spark, data_dir)).withColumn("held_out", F.expr(TESTS))
-    shards = value_networks.replay_shards(transitions, settings)
-    networks = save_table(value_networks.train(shards, settings), f"{run_folder(spark, 'networks', out_dir)}/networks")
-    return value_networks.evaluate(networks, shards, settings)
+    moves = spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet")
+    errors = _td_errors(moves.where(F.col("agent_side") == 0), gamma)
+    memory = errors.withColumn("draw", F.xxhash64(F.lit(f"minibatch:{seed}"), "game_id", "move_no"))
+
+    salts, n_salts = [], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    while n_salts > 1:
+        salts.append([F.pmod("draw", n_salts)])
+        n_salts //= _SALTS_MERGED_AT_ONCE
+    for salt in [*salts, []]:
+        latest_first = Window.partitionBy("run_id", "player", *salt).orderBy(F.desc("game_id"), F.desc("move_no"))
+        memory = memory.withColumn("recency", F.row_number().over(latest_first)).where(F.col("recency") <= capacity)
+
+    shuffled = F.sort_array(F.collect_list(F.struct("draw", F.struct("game_id", "move_no").alias("move"), "abs_error")))
+    batch_error = F.aggregate("drawn.abs_error", F.lit(0.0), lambda total, error: total + error)
+    return (
+        memory.groupBy("run_id", "player")
+        .agg(
+            F.count("*").cast("int").alias("memory_size"),
+            F.avg("abs_error").alias("memory_mae"),
+            F.when(F.count("*") >= batch_size, F.slice(shuffled, 1, batch_size)).alias("drawn"),
+        )
+        .withColumns({"batch": F.sort_array("drawn.move"), "batch_mae": batch_error / batch_size})
+        .drop("drawn")
+    )

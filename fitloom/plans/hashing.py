@@ -1,105 +1,580 @@
-"""Similarity search jobs over ``feature_vectors`` and ``embeddings``. Distances are cosine distances."""
+"""Cosine similarity search by random hyperplanes (Charikar, STOC 2002), over ``feature_vectors`` and ``embeddings``.
 
-from pyspark.sql import DataFrame, SparkSession
+A vector's hash is the side of each plane that it lies on. Two vectors are candidates when all signs of at least one
+table agree, so more bits per table make buckets smaller and more tables win back the recall.
 
-from fitloom.functions.numeric import all_finite
-from fitloom.functions.vectors import cosine_distance
-from fitloom.operators import lsh_reports
-from fitloom.operators.lsh import HyperplaneLsh, HyperplaneLshModel, bits_for_bucket_size
-from fitloom.plans.regression import N_FEATURES
-from fitloom.sources.tables import read_table
-from fitloom.storage import run_folder
+Candidate pairs never become rows. The vectors of a bucket meet in a matrix product, and only the pairs that qualify
+leave the task. Each vector ``seeks`` partners, ``offers`` itself as one, or both. A crowded bucket is cut into tiles of
+about 4,096 seekers by 4,096 offers; every pair falls in exactly one tile, so no task grows with the bucket and no
+candidate is lost. A pair that collides in several tables is reported by the first, which spares a shuffle to remove
+repeats.
 
+The module holds, in this order: distances, the search within buckets, the Spark ML estimator and model, and the jobs.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from typing import Self
+from uuid import uuid4
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, Model
+from pyspark.ml.linalg import Vector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from fitloom.functions.arrays import all_finite, to_lists, to_matrix
+from fitloom.operators.estimators import SAVED_STAGE, VECTOR, VectorStage
+from fitloom.operators.skew import broadcast_if_small
+from fitloom.sources.schemas import EMBEDDINGS, FEATURE_VECTORS
+from fitloom.storage import ensure_checkpoint_dir, latest_version, next_version
+
+N_FEATURES = 32
 N_TABLES = 3
 HASH_LENGTHS = (1, 4, 8, 16)
 MATCH_DISTANCE = 0.05
 NEIGHBOUR_DISTANCE = 0.1
 EMBEDDING_WIDTH = 64
 EMBEDDING_BUCKET_ROWS = 16
+DISTANCE_DECIMALS = 9
+
+# ``packed`` is the unit vector followed by the codes, as bytes, which Spark sorts and moves far faster than arrays.
+INDEX_SCHEMA = "id bigint, codes array<bigint>, packed binary"
+# Around this size, comparing a vector with its bucket costs about as much as shuffling it there.
+TARGET_BUCKET_ROWS = 512
+TILE_ROWS = 4096
+# A table's signs are read as one number in base 3, which must fit 64 bits.
+MAX_BITS_PER_TABLE = 39
+
+_BUCKET_KEYS = ["table_no", "code"]
+# Cosines computed at a time: few enough to stay in the processor's cache.
+_COSINES_PER_PRODUCT = 1 << 16
+# The linear congruential generator specified for java.util.Random, so a seed gives the same planes as on the JVM.
+_MULTIPLIER, _INCREMENT, _MODULUS = 25214903917, 11, 1 << 48
+
+# Positions of seekers and of offers within a tile, and the cosines or distances between them.
+_Found = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def draw_planes(n_planes: int, width: int, seed: int = 0) -> np.ndarray:
+    """Planes filled one after another with values uniform in [-1, 1)."""
+    draws, state = np.empty(n_planes * width), (seed ^ _MULTIPLIER) % _MODULUS
+    for slot in range(len(draws)):
+        high = (_MULTIPLIER * state + _INCREMENT) % _MODULUS
+        state = (_MULTIPLIER * high + _INCREMENT) % _MODULUS
+        draws[slot] = ((high >> 22 << 27) + (state >> 21)) / (1 << 53)
+    return 2 * draws.reshape(n_planes, width) - 1
+
+
+def _bits_for_bucket_size(n_rows: int, bucket_rows: int) -> int:
+    """The hash length that leaves between one and two times ``bucket_rows`` vectors in an average bucket."""
+    return min(max(1, (n_rows // bucket_rows).bit_length() - 1), MAX_BITS_PER_TABLE)
+
+
+def _bucket_codes(vectors: np.ndarray, planes: np.ndarray, bits: int) -> np.ndarray:
+    """One integer per vector and table: its signs against that table's ``bits`` planes, read in base 3."""
+    if bits > MAX_BITS_PER_TABLE:
+        raise ValueError(f"a hash table can have at most {MAX_BITS_PER_TABLE} planes")
+    products = vectors @ planes.T
+    digits = (products >= 0).astype(np.int8) + (products > 0)
+    return digits.reshape(len(vectors), len(planes) // bits, bits) @ 3 ** np.arange(bits, dtype=np.int64)
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1. Zero rows stay zero, which puts them at cosine distance 1 from everything."""
+    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    return matrix / np.where(norms > 0, norms, 1.0)[:, None]
+
+
+def _rounded_distances(cosines: np.ndarray) -> np.ndarray:
+    """One minus the cosines, rounded so that parallel vectors tie at exactly 0."""
+    return np.abs(np.round(1 - cosines, DISTANCE_DECIMALS))
+
+
+def _checked_matrix(lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Any lists as a matrix, and which of them are unusable: not ``width`` finite numbers. Their rows are zero."""
+    whole = lists.value_lengths().fill_null(-1).to_numpy() == width
+    matrix = np.zeros((len(lists), width))
+    matrix[whole] = to_matrix(lists.filter(whole), width)
+    unusable = ~(whole & np.isfinite(matrix).all(axis=1))
+    matrix[unusable] = 0
+    return matrix, unusable
+
+
+def cosine_distance(a: Column | str, b: Column | str, width: int) -> Column:
+    """One minus the cosine, or 1 if either vector is zero, rounded to nine decimals; null for unusable vectors.
+
+    Matrix products on Arrow batches are over ten times faster here than ``zip_with`` and ``aggregate``.
+    """
+
+    @F.arrow_udf("double")
+    def distance(left: pa.Array, right: pa.Array) -> pa.Array:
+        (ours, bad_ours), (theirs, bad_theirs) = _checked_matrix(left, width), _checked_matrix(right, width)
+        cosines = np.einsum("ij,ij->i", _unit_rows(ours), _unit_rows(theirs))
+        return pa.array(_rounded_distances(cosines), mask=bad_ours | bad_theirs)
+
+    return distance(a, b)
+
+
+def hash_distance(a: Column | str, b: Column | str, n_tables: int, bits_per_table: int = 1) -> Column:
+    """The fewest differing signs of two hashes in any table; 0 means that the vectors share a bucket."""
+    differs = [(F.get(a, plane) != F.get(b, plane)).cast("int") for plane in range(n_tables * bits_per_table)]
+    per_table = [sum(differs[first : first + bits_per_table]) for first in range(0, len(differs), bits_per_table)]
+    return F.array_min(F.array(*per_table))
+
+
+def _bucket_members(indexed: DataFrame, width: int) -> DataFrame:
+    """One row per indexed vector and hash table. ``packed`` keeps only the codes of the earlier tables."""
+    own_part = F.substring("packed", 1, 8 * (width + F.col("table_no")))
+    members = indexed.select("*", F.posexplode("codes").alias(*_BUCKET_KEYS))
+    return members.select(*_BUCKET_KEYS, "id", "seeks", "offers", own_part.alias("packed"))
+
+
+def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Send each seeker to one row of its bucket's tiles and each offer to one column."""
+    crowded, none_crowded = broadcast_if_small(
+        members.groupBy(*_BUCKET_KEYS)
+        .agg(
+            F.ceil(F.count_if("seeks") / tile_rows).cast("int").alias("n_tile_rows"),
+            F.ceil(F.count_if("offers") / tile_rows).cast("int").alias("n_tile_cols"),
+        )
+        .where(F.greatest("n_tile_rows", "n_tile_cols") > 1)
+    )
+    if none_crowded:
+        return members.withColumns({"tile_row": F.lit(0), "tile_col": F.lit(0)})
+
+    n_rows, n_cols = F.greatest("n_tile_rows", F.lit(1)), F.greatest("n_tile_cols", F.lit(1))
+    own_row, own_col = F.pmod(F.hash("id"), n_rows), F.pmod(F.hash("id"), n_cols)
+    seeks, offers, step = F.col("seeks"), F.col("offers"), F.col("step")
+    in_own_row, in_own_col = F.col("tile_row") == own_row, F.col("tile_col") == own_col
+    # Steps from 0 up walk along the member's own row as a seeker; negative steps walk its own column as an offer.
+    steps = F.sequence(F.when(offers, -n_rows).otherwise(0), F.when(seeks, n_cols).otherwise(0) - 1)
+    return (
+        members.join(crowded, _BUCKET_KEYS, "left")
+        .withColumn("step", F.explode(steps))
+        .withColumn("tile_row", F.when(step < 0, -1 - step).otherwise(own_row))
+        .withColumn("tile_col", F.when(step < 0, own_col).otherwise(step))
+        .where(~(seeks & (step < 0) & in_own_row))
+        .withColumns({"seeks": seeks & in_own_row, "offers": offers & in_own_col})
+        .select(*members.columns, "tile_row", "tile_col")
+    )
+
+
+class _Tile:
+    """The members of one tile as arrays in id order, so that comparing positions compares ids."""
+
+    def __init__(self, members: pa.Table, width: int) -> None:
+        ids = members["id"].to_numpy()
+        by_id = np.argsort(ids)
+        packed = np.frombuffer(b"".join(members["packed"].to_numpy()), np.int64).reshape(len(ids), -1)[by_id]
+        self.ids, self.units, self.earlier_codes = ids[by_id], packed.view(np.float64)[:, :width], packed[:, width:]
+        self.seekers, self.offers = (np.flatnonzero(members[role].to_numpy()[by_id]) for role in ("seeks", "offers"))
+        self.is_diagonal = members["tile_row"][0] == members["tile_col"][0]
+
+    def cosines(self, upper_half: bool = False) -> _Found:
+        """The cosines of seekers × offers, a few seekers at a time, each in the memory of the one before."""
+        if len(self.offers) == 0:
+            return
+        offered, step = self.units[self.offers], max(_COSINES_PER_PRODUCT // len(self.offers), 1)
+        memory = np.empty(min(step, len(self.seekers)) * len(self.offers))
+        for start in range(0, len(self.seekers), step):
+            first = start if upper_half else 0
+            seekers, offers = self.seekers[start : start + step], self.offers[first:]
+            out = memory[: len(seekers) * len(offers)].reshape(len(seekers), len(offers))
+            yield seekers, offers, np.matmul(self.units[seekers], offered[first:].T, out=out)
+
+
+def _search_tiles(tiles: DataFrame, width: int, search: Callable[[_Tile], _Found]) -> DataFrame:
+    """``seeker_id, offer_id, distance`` of what ``search`` finds in each tile, less what an earlier table found."""
+
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = _Tile(pa.Table.from_batches(batches), width)
+        for a, b, distances in search(tile):
+            is_new = (tile.earlier_codes[a] != tile.earlier_codes[b]).all(axis=1)
+            if is_new.any():
+                yield pa.record_batch(
+                    {"seeker_id": tile.ids[a[is_new]], "offer_id": tile.ids[b[is_new]], "distance": distances[is_new]}
+                )
+
+    by_tile = tiles.groupBy(*_BUCKET_KEYS, "tile_row", "tile_col")
+    return by_tile.applyInArrow(search_tile, "seeker_id bigint, offer_id bigint, distance double")
+
+
+class _LshParams(VectorStage):
+    numHashTables = Param(Params._dummy(), "numHashTables", "number of hash tables", TypeConverters.toInt)
+    bitsPerTable = Param(Params._dummy(), "bitsPerTable", "planes per hash table", TypeConverters.toInt)
+    seed = Param(Params._dummy(), "seed", "seed of the drawn planes", TypeConverters.toInt)
+    planes = Param(
+        Params._dummy(), "planes", "the planes, table after table; drawn unless given", TypeConverters.toListListFloat
+    )
+    tileRows = Param(Params._dummy(), "tileRows", "larger buckets are spread over several tasks", TypeConverters.toInt)
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._setDefault(outputCol="hashes", numHashTables=1, bitsPerTable=1, seed=0, tileRows=TILE_ROWS)
+
+    def getBitsPerTable(self) -> int:
+        return self.getOrDefault(self.bitsPerTable)
+
+    def getNumHashTables(self) -> int:
+        if self.isDefined(self.planes):
+            return len(self.getOrDefault(self.planes)) // self.getBitsPerTable()
+        return self.getOrDefault(self.numHashTables)
+
+
+class HyperplaneLsh(Estimator, _LshParams):
+    """Draws the planes. The data is read only to find the width, and not at all if that is known."""
+
+    def __init__(self, **params) -> None:
+        super().__init__()
+        self._set(**params)
 
+    def setNumHashTables(self, value: int) -> Self:
+        return self._set(numHashTables=value)
 
-def _usable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feature_vectors").where(all_finite("features", N_FEATURES))
+    def setBitsPerTable(self, value: int) -> Self:
+        return self._set(bitsPerTable=value)
 
+    def tuneFor(self, numRows: int, distance: float, recall: float = 0.99) -> Self:
+        """Keep buckets small at ``numRows``, with tables enough to find a pair at ``distance`` with ``recall``."""
+        bits = _bits_for_bucket_size(numRows, TARGET_BUCKET_ROWS)
+        same_bucket = (1 - math.acos(1 - distance) / math.pi) ** bits
+        n_tables = 1 if same_bucket >= recall else math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
+        return self._set(bitsPerTable=bits, numHashTables=n_tables)
 
-def _one_bit_model(vectors: DataFrame) -> HyperplaneLshModel:
-    return HyperplaneLsh(numFeatures=N_FEATURES, numHashTables=N_TABLES).fit(vectors)
+    def _fit(self, dataset: DataFrame) -> "HyperplaneLshModel":
+        self._check_output(dataset, "array<int>")
+        vectors, bits = self._with_vector(dataset), self.getBitsPerTable()
+        if self.isDefined(self.planes):
+            planes = np.array(self.getOrDefault(self.planes))
+        else:
+            planes = draw_planes(self.getNumHashTables() * bits, self._width(vectors), self.getOrDefault(self.seed))
+        if planes.size == 0 or len(planes) % bits:
+            raise ValueError(f"need whole tables of {bits} planes over at least one feature; got shape {planes.shape}")
+        return self._copyValues(HyperplaneLshModel()).setParams(planes=planes.tolist())
 
 
-def tuned_model(vectors: DataFrame, distance: float) -> HyperplaneLshModel:
-    """A model whose hash length grows with the table, with enough tables to find 99% of pairs at ``distance``."""
-    return HyperplaneLsh(numFeatures=N_FEATURES).tuneFor(vectors.count(), distance).fit(vectors)
+class HyperplaneLshModel(Model, _LshParams):
+    """Hashes vectors and searches among them.
+
+    Vectors without exactly one finite entry per feature hash to null and take no part in searches. The joins identify
+    vectors by a unique integer column and return ids only; join other columns back as needed.
+    """
+
+    def __init__(self, **params) -> None:
+        super().__init__()
+        self._set(**params)
+
+    def getPlanes(self) -> np.ndarray:
+        return np.array(self.getOrDefault(self.planes))
+
+    def getNumFeatures(self) -> int:
+        return len(self.getOrDefault(self.planes)[0])
+
+    def signs(self, vector: Column | str) -> Column:
+        """The side of each plane that an ``array<double>`` lies on: -1, 1, or 0 within the plane."""
+        planes = self.getPlanes()
+
+        @F.arrow_udf("array<int>")
+        def plane_signs(vectors: pa.Array) -> pa.Array:
+            matrix, unusable = _checked_matrix(vectors, planes.shape[1])
+            return to_lists(np.sign(matrix @ planes.T).astype(np.int32), unusable)
+
+        return plane_signs(vector)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        self._check_output(dataset, "array<int>")
+        return self._with_vector(dataset).withColumn(self.getOutputCol(), self.signs(VECTOR)).drop(VECTOR)
+
+    def index(self, dataset: DataFrame, idCol: str) -> DataFrame:
+        """The usable vectors with their buckets: the form in which a collection is searched, or stored for that."""
+        if not isinstance(dataset.schema[idCol].dataType, IntegralType):
+            raise TypeError(f"id column {idCol!r} must hold integers")
+        planes, bits = self.getPlanes(), self.getBitsPerTable()
+
+        def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matrix = to_matrix(batch[VECTOR], planes.shape[1])
+                codes = _bucket_codes(matrix, planes, bits)
+                # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+                words = np.ascontiguousarray(np.hstack([(_unit_rows(matrix) + 0.0).view(np.int64), codes]))
+                packed = pa.Array.from_buffers(pa.binary(8 * words.shape[1]), len(words), [None, pa.py_buffer(words)])
+                yield pa.record_batch({"id": batch["id"], "codes": to_lists(codes), "packed": packed.cast(pa.binary())})
+
+        return (
+            self._with_vector(dataset)
+            .where(all_finite(F.col(VECTOR), planes.shape[1]))
+            .select(dataset[idCol].cast("bigint").alias("id"), VECTOR)
+            .mapInArrow(hash_batches, INDEX_SCHEMA)
+        )
+
+    def approxNearestNeighbors(
+        self, dataset: DataFrame, key: Vector | Sequence[float], k: int, idCol: str, distCol: str = "distance"
+    ) -> DataFrame:
+        """The ``k`` rows nearest to ``key`` among those sharing a bucket with it, with ``rank_no``. No shuffle."""
+        key = key.toArray() if isinstance(key, Vector) else np.asarray(key, dtype=float)
+        key_signs = F.lit(np.sign(self.getPlanes() @ key).astype(int).tolist())
+        return (
+            self._with_vector(dataset)
+            .withColumns({"_signs": self.signs(VECTOR), distCol: cosine_distance(VECTOR, F.lit(key), len(key))})
+            .where(hash_distance("_signs", key_signs, self.getNumHashTables(), self.getBitsPerTable()) == 0)
+            .drop(VECTOR, "_signs")
+            .orderBy(distCol, idCol)
+            .limit(k)
+            .withColumn("rank_no", F.row_number().over(Window.orderBy(distCol, idCol)))
+        )
+
+    def approxSimilarityJoin(self, left: DataFrame, right: DataFrame, threshold: float, idCol: str) -> DataFrame:
+        """``left_id, right_id, distance`` for the pairs that share a bucket and are closer than ``threshold``."""
+        ensure_checkpoint_dir(left.sparkSession)
+        seekers = self.index(left, idCol).withColumns({"seeks": F.lit(True), "offers": F.lit(False)})
+        offers = self.index(right, idCol).withColumns({"seeks": F.lit(False), "offers": F.lit(True)})
+        members = _bucket_members(seekers.unionByName(offers).checkpoint(), self.getNumFeatures())
+        return self._close_pairs(members, threshold).toDF("left_id", "right_id", "distance")
+
+    def approxSelfJoin(self, dataset: DataFrame, threshold: float, idCol: str) -> DataFrame:
+        """``id_a, id_b, distance``: the same within one table, each pair once with its lower id first."""
+        ensure_checkpoint_dir(dataset.sparkSession)
+        indexed = self.index(dataset, idCol).checkpoint().withColumns({"seeks": F.lit(True), "offers": F.lit(True)})
+        members = _bucket_members(indexed, self.getNumFeatures())
+        return self._close_pairs(members, threshold, unordered=True).toDF("id_a", "id_b", "distance")
+
+    def matchIndex(self, dataset: DataFrame, index: DataFrame, threshold: float, idCol: str) -> DataFrame:
+        """``new_id, stored_id, distance``: a similarity join of a few new vectors with a large stored ``index``.
+
+        Stored vectors are shuffled only for the buckets that a new vector falls in.
+        """
+        ensure_checkpoint_dir(dataset.sparkSession)
+        width = self.getNumFeatures()
+        new = self.index(dataset, idCol).checkpoint()
+        seekers = _bucket_members(new.withColumns({"seeks": F.lit(True), "offers": F.lit(False)}), width)
+        offers = _bucket_members(index.withColumns({"seeks": F.lit(False), "offers": F.lit(True)}), width)
+        visited, _ = broadcast_if_small(seekers.select(*_BUCKET_KEYS).distinct())
+        members = seekers.unionByName(offers.join(visited, _BUCKET_KEYS, "left_semi"))
+        return self._close_pairs(members, threshold).toDF("new_id", "stored_id", "distance")
+
+    def approxNeighborJoin(
+        self, keys: DataFrame, neighbors: DataFrame, k: int, idCol: str, skipSelf: bool = False
+    ) -> DataFrame:
+        """``key_id, neighbour_id, distance, rank_no``: every key's ``k`` nearest bucket mates, lower id on ties.
+
+        Among equal neighbours only the lowest ids can ever rank, so the others are not compared. The result is the
+        same, and a large group of equal vectors costs linear rather than quadratic time.
+        """
+        width, n_wanted, steps_per_unit = self.getNumFeatures(), k + skipSelf, 10.0**DISTANCE_DECIMALS
+
+        def nearest_in_tile(tile: _Tile) -> _Found:
+            for seekers, offers, ranks in tile.cosines():
+                # One exact number per pair orders by rounded distance and then by id, so ties cost nothing extra.
+                np.subtract(1, ranks, out=ranks)
+                np.rint(np.multiply(ranks, steps_per_unit, out=ranks), out=ranks)
+                np.add(np.multiply(ranks, len(offers), out=ranks), np.arange(len(offers), dtype=float), out=ranks)
+                n_kept = min(n_wanted, len(offers))
+                ranks.partition(n_kept - 1, axis=1)
+                steps, columns = np.divmod(ranks[:, :n_kept].ravel().astype(np.int64), len(offers))
+                yield seekers.repeat(n_kept), offers[columns], steps / steps_per_unit
+
+        ensure_checkpoint_dir(keys.sparkSession)
+        seeking = self.index(keys, idCol).withColumns({"seeks": F.lit(True), "offers": F.lit(False)})
+        offered = (
+            self.index(neighbors, idCol)
+            .withColumn("copy_no", F.row_number().over(Window.partitionBy("packed").orderBy("id")))
+            .where(F.col("copy_no") <= n_wanted)
+            .drop("copy_no")
+            .withColumns({"seeks": F.lit(False), "offers": F.lit(True)})
+        )
+        members = _bucket_members(seeking.unionByName(offered).checkpoint(), width)
+        pairs = _search_tiles(_tiles(members, self.getOrDefault(self.tileRows)), width, nearest_in_tile)
+        if skipSelf:
+            pairs = pairs.where(F.col("seeker_id") != F.col("offer_id"))
+        nearest_first = Window.partitionBy("seeker_id").orderBy("distance", "offer_id")
+        ranked = pairs.withColumn("rank_no", F.row_number().over(nearest_first)).where(F.col("rank_no") <= k)
+        return ranked.toDF("key_id", "neighbour_id", "distance", "rank_no")
+
+    def _close_pairs(self, members: DataFrame, threshold: float, unordered: bool = False) -> DataFrame:
+        """The bucket mates strictly closer than ``threshold``, once each; if ``unordered``, lower id first."""
+        width, lowest_cosine = self.getNumFeatures(), 1 - threshold - 10.0**-DISTANCE_DECIMALS
+
+        def close_in_tile(tile: _Tile) -> _Found:
+            only_ascending = unordered and tile.is_diagonal
+            for seekers, offers, cosines in tile.cosines(only_ascending):
+                is_close = cosines >= lowest_cosine
+                if tile.earlier_codes.size and np.count_nonzero(is_close) > is_close.size // 8:
+                    # A dense cluster has nearly all met in the first table; drop that before any work per pair.
+                    is_close &= tile.earlier_codes[seekers, :1] != tile.earlier_codes[offers, 0]
+                cells = np.flatnonzero(is_close)
+                a, b = seekers[cells // len(offers)], offers[cells % len(offers)]
+                distances = _rounded_distances(cosines.ravel()[cells])
+                keep = (distances < threshold) & ((a < b) | (not only_ascending))
+                a, b = (np.minimum(a, b), np.maximum(a, b)) if unordered else (a, b)
+                yield a[keep], b[keep], distances[keep]
+
+        if threshold <= 1:
+            # Zero vectors share one bucket in every table, but are at distance 1 even from each other.
+            members = members.where(~F.startswith("packed", F.lit(bytes(8 * width))))
+        tiles = _tiles(members, self.getOrDefault(self.tileRows))
+        if unordered:
+            tiles = tiles.where(F.col("tile_row") <= F.col("tile_col"))
+        return _search_tiles(tiles, width, close_in_tile)
 
 
 def lsh_fit_and_hash(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Draw three planes, save and reload the model, and give every vector its three signs."""
-    vectors = read_table(spark, data_dir, "feature_vectors")
-    models = f"{run_folder(spark, 'hashing', out_dir)}/model"
-    _one_bit_model(vectors).saveLatest(models)
-    return HyperplaneLshModel.loadLatest(models).transform(vectors).select("vec_id", "hashes")
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/hashing-{uuid4().hex}"
+    vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
+
+    fitted = HyperplaneLsh(numFeatures=N_FEATURES, numHashTables=N_TABLES).fit(vectors)
+    fitted.save(next_version(spark, f"{out_dir}/model"))
+
+    model = HyperplaneLshModel.load(latest_version(spark, f"{out_dir}/model", SAVED_STAGE))
+    return model.transform(vectors).select("vec_id", "hashes")
 
 
 def lsh_similarity_join(spark: SparkSession, data_dir: str, threshold: float = MATCH_DISTANCE) -> DataFrame:
     """Match the vectors that lack a response to the labelled vectors that point nearly the same way."""
-    vectors = read_table(spark, data_dir, "feature_vectors")
-    unlabelled, labelled = vectors.where("response IS NULL"), vectors.where("response IS NOT NULL")
-    return tuned_model(vectors, threshold).approxSimilarityJoin(unlabelled, labelled, threshold, "vec_id")
+    vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
+    model = HyperplaneLsh(numFeatures=N_FEATURES).tuneFor(vectors.count(), threshold).fit(vectors)
+    is_labelled = F.col("response").isNotNull()
+    return model.approxSimilarityJoin(vectors.where(~is_labelled), vectors.where(is_labelled), threshold, "vec_id")
 
 
 def lsh_self_join(spark: SparkSession, data_dir: str, threshold: float = MATCH_DISTANCE) -> DataFrame:
     """Find the pairs of nearly parallel vectors in the whole table."""
-    vectors = read_table(spark, data_dir, "feature_vectors")
-    return tuned_model(vectors, threshold).approxSelfJoin(vectors, threshold, "vec_id")
+    vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
+    model = HyperplaneLsh(numFeatures=N_FEATURES).tuneFor(vectors.count(), threshold).fit(vectors)
+    return model.approxSelfJoin(vectors, threshold, "vec_id")
 
 
 def lsh_batch_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Give every unlabelled vector its nearest labelled ones. Neighbours within 0.1 are almost always found."""
-    vectors = read_table(spark, data_dir, "feature_vectors")
-    unlabelled, labelled = vectors.where("response IS NULL"), vectors.where("response IS NOT NULL")
-    nearest = tuned_model(vectors, NEIGHBOUR_DISTANCE).approxNeighborJoin(unlabelled, labelled, k, "vec_id")
+    vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
+    model = HyperplaneLsh(numFeatures=N_FEATURES).tuneFor(vectors.count(), NEIGHBOUR_DISTANCE).fit(vectors)
+    is_labelled = F.col("response").isNotNull()
+    nearest = model.approxNeighborJoin(vectors.where(~is_labelled), vectors.where(is_labelled), k, "vec_id")
     return nearest.select("key_id", "neighbour_id", "rank_no", "distance")
 
 
+def embedding_bucket_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Every embedding's nearest bucket mates, with a hash length that keeps about 16 to 32 embeddings per bucket."""
+    embeddings = spark.read.schema(EMBEDDINGS).parquet(f"{data_dir}/embeddings.parquet")
+    n_usable = embeddings.where(all_finite(F.col("embedding"), EMBEDDING_WIDTH)).count()
+    bits = _bits_for_bucket_size(n_usable, EMBEDDING_BUCKET_ROWS)
+    lsh = HyperplaneLsh(inputCol="embedding", numFeatures=EMBEDDING_WIDTH, numHashTables=N_TABLES, bitsPerTable=bits)
+    nearest = lsh.fit(embeddings).approxNeighborJoin(embeddings, embeddings, k, "vec_id", skipSelf=True)
+    return nearest.select(F.col("key_id").alias("vec_id"), "rank_no", "neighbour_id", "distance")
+
+
 def lsh_nearest_to_key(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The nearest bucket mates of one key, the non-zero vector with the lowest id."""
-    vectors = _usable_vectors(spark, data_dir).select("vec_id", "features")
-    key_row = vectors.where("array_max(features) > 0 OR array_min(features) < 0").orderBy("vec_id").first()
+    vectors = (
+        spark.read.schema(FEATURE_VECTORS)
+        .parquet(f"{data_dir}/feature_vectors.parquet")
+        .where(all_finite(F.col("features"), N_FEATURES))
+        .select("vec_id", "features")
+    )
+    key_row = vectors.where((F.array_max("features") > 0) | (F.array_min("features") < 0)).orderBy("vec_id").first()
     searched, key = (vectors, key_row.features) if key_row else (vectors.limit(0), [0.0] * N_FEATURES)
-    nearest = _one_bit_model(vectors).approxNearestNeighbors(searched, key, k, "vec_id")
-    return nearest.select("rank_no", "vec_id", "distance")
+    model = HyperplaneLsh(numFeatures=N_FEATURES, numHashTables=N_TABLES).fit(vectors)
+    return model.approxNearestNeighbors(searched, key, k, "vec_id").select("rank_no", "vec_id", "distance")
 
 
 def vector_key_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's exact distance and hash distance to its key, the vector with the lowest id in its collection."""
-    vectors = _usable_vectors(spark, data_dir)
-    model = _one_bit_model(vectors)
-    paired = lsh_reports.beside_collection_key(vectors, "dataset_id", "vec_id", "features")
-    key_columns = {model.inputCol: "key_features", model.outputCol: "key_hashes"}
-    return model.transform(model.transform(paired), key_columns).select(
+    vectors = (
+        spark.read.schema(FEATURE_VECTORS)
+        .parquet(f"{data_dir}/feature_vectors.parquet")
+        .where(all_finite(F.col("features"), N_FEATURES))
+    )
+    keys = vectors.groupBy("dataset_id").agg(
+        F.min("vec_id").alias("key_id"), F.min_by("features", "vec_id").alias("key_features")
+    )
+    model = HyperplaneLsh(numFeatures=N_FEATURES, numHashTables=N_TABLES).fit(vectors)
+    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    return vectors.join(keys.hint("rebalance"), "dataset_id").select(
         "vec_id",
         "key_id",
         cosine_distance("features", "key_features", N_FEATURES).alias("distance"),
-        model.hashDistance("hashes", "key_hashes").alias("hash_distance"),
+        hash_distance(model.signs("features"), model.signs("key_features"), N_TABLES).alias("hash_distance"),
     )
 
 
+def _codes_at_every_length(vector: str) -> Column:
+    """A finite vector's bucket code in each of the three tables of each hash length, in that nesting."""
+    planes = draw_planes(N_TABLES * max(HASH_LENGTHS), N_FEATURES)
+
+    @F.arrow_udf("array<bigint>")
+    def codes(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors, N_FEATURES)
+        return to_lists(np.hstack([_bucket_codes(matrix, planes[: N_TABLES * bits], bits) for bits in HASH_LENGTHS]))
+
+    return codes(vector)
+
+
 def lsh_bucket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucket counts and sizes at several hash lengths, to foresee the cost and skew of a search."""
-    return lsh_reports.bucket_profile(_usable_vectors(spark, data_dir), "features", N_FEATURES, HASH_LENGTHS, N_TABLES)
+    """Bucket counts and sizes at several hash lengths, to foresee the cost and skew of a search.
+
+    The pairs that share a bucket are counted from bucket sizes and never formed. The count is null beyond 64 bits.
+    """
+    buckets = (
+        spark.read.schema(FEATURE_VECTORS)
+        .parquet(f"{data_dir}/feature_vectors.parquet")
+        .where(all_finite(F.col("features"), N_FEATURES))
+        .select(F.posexplode(_codes_at_every_length("features")).alias("slot", "code"))
+        .groupBy("slot", "code")
+        .agg(F.count("*").alias("size"))
+    )
+    size = F.col("size")
+    tables = buckets.groupBy("slot").agg(
+        F.count("*").alias("n_buckets"),
+        F.max(size).alias("largest"),
+        (F.sum(size.cast("decimal(18, 0)") * (size - 1)) / 2).try_cast("bigint").alias("n_pairs"),
+    )
+    bits = F.get(F.lit(list(HASH_LENGTHS)), (F.col("slot") / N_TABLES).cast("int"))
+    table_no = F.col("slot") % N_TABLES
+    return tables.select(bits.alias("bits"), table_no.alias("table_no"), "n_buckets", "largest", "n_pairs")
 
 
 def lsh_recall_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Candidates against true neighbours found at several hash lengths, over every collection's key."""
-    vectors = _usable_vectors(spark, data_dir).selectExpr("dataset_id collection", "vec_id id", "features vector")
-    return lsh_reports.recall_report(vectors, N_FEATURES, HASH_LENGTHS, N_TABLES, k)
-
+    """Candidates against true neighbours found at several hash lengths, over every collection's key.
 
-def embedding_bucket_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Every embedding's nearest bucket mates, with a hash length that keeps about 16 to 32 embeddings per bucket."""
-    embeddings = read_table(spark, data_dir, "embeddings")
-    bits = bits_for_bucket_size(
-        embeddings.where(all_finite("embedding", EMBEDDING_WIDTH)).count(), EMBEDDING_BUCKET_ROWS
+    A key is the vector with the lowest id in its collection and looks only there, so the exact search is linear.
+    """
+    ensure_checkpoint_dir(spark)
+    vectors = (
+        spark.read.schema(FEATURE_VECTORS)
+        .parquet(f"{data_dir}/feature_vectors.parquet")
+        .where(all_finite(F.col("features"), N_FEATURES))
     )
-    lsh = HyperplaneLsh(inputCol="embedding", numFeatures=EMBEDDING_WIDTH, numHashTables=N_TABLES, bitsPerTable=bits)
-    nearest = lsh.fit(embeddings).approxNeighborJoin(embeddings, embeddings, k, "vec_id", skipSelf=True)
-    return nearest.selectExpr("key_id AS vec_id", "rank_no", "neighbour_id", "distance")
+    keys = vectors.groupBy("dataset_id").agg(
+        F.min("vec_id").alias("key_id"), F.min_by("features", "vec_id").alias("key_features")
+    )
+    hashed_keys = keys.withColumn("key_codes", _codes_at_every_length("key_features"))
+    same_code = F.zip_with("codes", "key_codes", lambda ours, theirs: ours == theirs)
+    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    compared = (
+        vectors.join(hashed_keys.hint("rebalance"), "dataset_id")
+        .where(F.col("vec_id") != F.col("key_id"))
+        .withColumn("codes", _codes_at_every_length("features"))
+        .withColumn("distance", cosine_distance("features", "key_features", N_FEATURES))
+        .select("dataset_id", "vec_id", "distance", same_code.alias("same_code"))
+        .checkpoint()
+    )
+    nearest_first = Window.partitionBy("dataset_id").orderBy("distance", "vec_id")
+    true_neighbours = compared.withColumn("rank_no", F.row_number().over(nearest_first)).where(F.col("rank_no") <= k)
+
+    is_true, tallies = F.col("rank_no").isNotNull(), []
+    for place, bits in enumerate(HASH_LENGTHS):
+        is_candidate = F.array_contains(F.slice("same_code", place * N_TABLES + 1, N_TABLES), True)
+        tallies.append(
+            F.struct(
+                F.lit(bits).alias("bits"),
+                F.count_if(is_candidate & ~is_true).alias("n_candidates"),
+                F.count_if(is_true).alias("n_true"),
+                F.count_if(is_candidate & is_true).alias("n_found"),
+            )
+        )
+    totals = compared.unionByName(true_neighbours, allowMissingColumns=True).agg(F.array(*tallies).alias("tallies"))
+    return totals.select(F.inline("tallies"))

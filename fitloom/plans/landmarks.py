@@ -1,70 +1,155 @@
-"""Face landmark jobs over ``landmark_lines``, ``landmark_preds`` and ``image_files``."""
+"""Face landmark jobs over ``landmark_lines``, ``landmark_preds`` and ``image_files``.
 
-from collections.abc import Callable, Sequence
-from functools import partial
+An annotation line is a photo's name and the x and y of its 971 points, separated by tabs. A request line is a name and
+a JSON list of the 30 point numbers wanted for it. Networks see a photo scaled and cut to its central square of 128
+pixels, so points move between photo coordinates and crop coordinates.
+
+Points cross shuffles as flat arrays of numbers, which are up to eight times smaller than lists of structs.
+
+The jobs come in this order: loading, training data, submissions, model comparison, inference and training.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from uuid import uuid4
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.pixels import N_ENTRIES
-from fitloom.functions.points import CROP_SIZE, N_POINTS
-from fitloom.operators import geometry, images, inference, landmark_model, landmarks
-from fitloom.operators.experiments import Experiment
-from fitloom.operators.frames import spread
-from fitloom.operators.least_squares import Schedule
-from fitloom.operators.sampling import BATCH_SIZE, sample_per_key, split_name
-from fitloom.sources import landmark_files
-from fitloom.sources.files import save_by_status
-from fitloom.sources.landmark_files import ANNOTATIONS, PHOTO_FOLDERS, body_lines
-from fitloom.sources.tables import read_table
-from fitloom.storage import checkpoint, run_folder, save_table
-
+from fitloom.functions.arrays import all_finite, to_lists, to_matrix
+from fitloom.operators.least_squares import Schedule, load_checkpoint, train_linear_layer
+from fitloom.operators.ordering import positional_split, running_sums
+from fitloom.operators.skew import broadcast_if_small
+from fitloom.sources.schemas import IMAGE_FILES, LANDMARK_LINES, LANDMARK_PREDS
+from fitloom.storage import ensure_checkpoint_dir
+
+N_POINTS = 971
+N_REQUESTED = 30
+CROP_SIZE = 128
+# A thumbnail is 8 by 8 pixels of three channels, each from 0 to 255.
+N_PIXEL_ENTRIES = 192
+BATCH_SIZE = 256
 SEED = 1234
 
+ANNOTATIONS, REQUESTS = "landmarks.csv", "test_points.csv"
+TRAIN_FOLDER, TEST_FOLDER = "faces/train/images/", "faces/test/images/"
+SUBMISSION_COLUMNS = [f"Point_M{i}_{axis}" for i in range(N_REQUESTED) for axis in "XY"]
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landmark_lines")
+# A model maps a matrix of normalised pixels, a row per photo, to a matrix of flat crop coordinates.
+BatchModel = Callable[[np.ndarray], np.ndarray]
 
+# Quotes are doubled and nothing is trimmed, so separators, quotes, line breaks and outer spaces survive.
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_TSV_OPTIONS = {**_CSV_OPTIONS, "sep": "\t", "lineSep": "\n", "multiLine": True}
+# Casting would forgive padded numbers, so the fields after the name may hold nothing but digits and signs.
+_NAME_AND_NUMERALS = r"\A[^\t]*+[-+0-9\t]*+\z"
+_JSON_INTEGER = r"[ \r\n]*+-?+(?:0|[1-9][0-9]*+)[ \r\n]*+"
+_NAME_AND_INTEGER_LIST = rf"\A[^\t]*+\t[ \r\n]*+\[(?:{_JSON_INTEGER}(?:,{_JSON_INTEGER})*+|[ \r\n]*+)\]\z"
+# Sketched quantiles are off by at most one part in this many of the ranks.
+_QUANTILE_ACCURACY = 500
 
-def _images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "image_files")
 
+def crop_geometry(images: DataFrame) -> DataFrame:
+    """The photos of known size, with how each is scaled and cut to its central square.
 
-def _photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landmarks.photo_geometry(_images(spark, data_dir))
+    ``scale_coef`` takes the shorter side to 128 and ``pixel_span`` is its inverse, kept apart because it is exact where
+    a division by ``scale_coef`` would round. ``margin_x`` and ``margin_y`` are what is cut off, in scaled pixels. A
+    crop coordinate is ``x * scale_coef - margin_x``, and ``(x + margin_x) * pixel_span`` undoes that.
+    """
+    shorter = F.least("width", "height")
+    return images.where((F.col("width") > 0) & (F.col("height") > 0)).withColumns(
+        {
+            "scale_coef": CROP_SIZE / shorter,
+            "pixel_span": shorter / CROP_SIZE,
+            "margin_x": F.floor((F.rint(F.col("width") * float(CROP_SIZE) / shorter) - CROP_SIZE) / 2).cast("double"),
+            "margin_y": F.floor((F.rint(F.col("height") * float(CROP_SIZE) / shorter) - CROP_SIZE) / 2).cast("double"),
+        }
+    )
 
 
-def _annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landmark_files.parse_annotations(spread(_lines(spark, data_dir)))
+def _with_photo_names(lines: DataFrame) -> DataFrame:
+    """Add the ``stripped`` line, its first field ``file_name`` and that photo's ``file_path``; null if blank.
 
+    Here and in the parsers, exploding a one-element array keeps the optimiser from repeating a costly expression in
+    every filter that it pushes down.
+    """
+    folder = F.when(F.col("source_file") == ANNOTATIONS, TRAIN_FOLDER).otherwise(TEST_FOLDER)
+    return (
+        lines.withColumn("stripped", F.explode(F.array(F.btrim("line_text", F.lit(" \t\r\n")))))
+        .withColumn("file_name", F.nullif(F.substring_index("stripped", "\t", 1), F.lit("")))
+        .withColumn("file_path", F.concat(folder, "file_name"))
+    )
 
-def _split_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All annotations, valid or not, split 80/20 by their position in the file."""
-    split = split_name(body_lines(_lines(spark, data_dir), ANNOTATIONS), "line_no")
-    return _annotations(spark, data_dir).withColumn("split_name", split)
 
+def parse_annotations(lines: DataFrame) -> DataFrame:
+    """``line_no, file_name, file_path, status, coords`` for every annotation line after the header.
 
-def _faces(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landmarks.annotated_faces(_annotations(spark, data_dir), _photos(spark, data_dir))
+    The status is blank, bad_count, bad_number or ok. Only ok lines have ``coords``, their flat 16-bit x and y values.
+    """
+    n_numbers = 2 * N_POINTS
+    numbers = F.slice(F.split("stripped", "\t"), 2, n_numbers + 1).try_cast("array<smallint>")
+    status = (
+        F.when(F.col("file_name").isNull(), "blank")
+        .when(F.array_size("numbers") != n_numbers, "bad_count")
+        .when(F.col("stripped").rlike(_NAME_AND_NUMERALS) & all_finite(F.col("numbers"), n_numbers), "ok")
+        .otherwise("bad_number")
+    )
+    return (
+        _with_photo_names(lines.where((F.col("source_file") == ANNOTATIONS) & (F.col("line_no") > 0)))
+        .withColumn("numbers", F.explode(F.array(numbers)))
+        .withColumn("status", F.explode(F.array(status)))
+        .withColumn("coords", F.when(F.col("status") == "ok", F.col("numbers")))
+        .select("line_no", "file_name", "file_path", "status", "coords")
+    )
 
 
-def _latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landmarks.latest_predictions(read_table(spark, data_dir, "landmark_preds"))
+def parse_requests(lines: DataFrame) -> DataFrame:
+    """``line_no, file_name, file_path, status, point_nos`` for every request line after the header.
 
+    The status is blank, bad_list, bad_count, bad_index or ok. The list is matched against the JSON grammar and then
+    parsed as JSON; it is never evaluated, so program text is simply a bad list.
+    """
+    entries = F.from_json(F.substring_index("stripped", "\t", -1), "array<double>")
+    status = (
+        F.when(F.col("file_name").isNull(), "blank")
+        .when(F.col("entries").isNull(), "bad_list")
+        .when(F.array_size("entries") != N_REQUESTED, "bad_count")
+        .when((F.array_min("entries") < 0) | (F.array_max("entries") >= N_POINTS), "bad_index")
+        .otherwise("ok")
+    )
+    return (
+        _with_photo_names(lines.where((F.col("source_file") == REQUESTS) & (F.col("line_no") > 0)))
+        .withColumn("entries", F.explode(F.array(F.when(F.col("stripped").rlike(_NAME_AND_INTEGER_LIST), entries))))
+        .withColumn("status", status)
+        .withColumn("point_nos", F.when(F.col("status") == "ok", F.col("entries")).cast("array<int>"))
+        .select("line_no", "file_name", "file_path", "status", "point_nos")
+    )
 
-def _point_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = _latest_predictions(spark, data_dir)
-    return landmarks.point_errors(_annotations(spark, data_dir), latest, _photos(spark, data_dir))
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read plain text files as ``line_no, source_file, line_text``, each file's lines counted from 0.
 
-def _submit(lines: DataFrame, predictions: DataFrame, folder: str, per: Sequence[str] = ()) -> DataFrame:
-    """Save the predictions, answer the requests from the saved copy, set the unanswered aside and write the CSV."""
-    saved = save_table(predictions, f"{folder}/predictions")
-    answers = landmarks.answer_requests(landmark_files.parse_requests(lines), saved)
-    answered = save_by_status(answers, f"{folder}/requests").where("status = 'ok'")
-    landmark_files.write_submission(answered, f"{folder}/submission", per)
-    return answered
+    Large files are read in parallel splits. Counting the lines of each gives every split the number of its first line,
+    so the text itself is never sorted. The splits are checkpointed, as they depend on how many executors are alive.
+    """
+    ensure_checkpoint_dir(spark)
+    splits = spark.read.text(path).select(
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row_id"),
+    )
+    lines = splits.checkpoint()
+    n_lines_before = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split")) - F.col("n_lines")
+    shifts, _ = broadcast_if_small(
+        lines.groupBy("file", "split")
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_lines"))
+        .select("file", "split", (n_lines_before - F.col("first_row_id")).alias("shift"))
+    )
+    line_no = F.col("row_id") + F.col("shift")
+    return lines.join(shifts, ["file", "split"]).select(line_no.alias("line_no"), "source_file", "line_text")
 
 
 def landmark_annotations_load(
@@ -72,143 +157,426 @@ def landmark_annotations_load(
 ) -> DataFrame:
     """Load the annotation file into a table of typed points and set bad lines and missing photos aside.
 
-    Reads ``annotation_file`` if given, else a tab-separated export of the stored lines. Returns every line's status
-    and the bounds of its points.
+    Reads ``annotation_file`` if given, else a tab-separated export of the stored lines. The table is partitioned by
+    ``status``. Returns every line's status and the bounds of its points.
     """
-    folder = run_folder(spark, "annotations", out_dir)
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/annotations-{uuid4().hex}"
     if annotation_file:
-        lines = landmark_files.read_raw_lines(spark, annotation_file).withColumn("source_file", F.lit(ANNOTATIONS))
+        lines = read_numbered_lines(spark, annotation_file).withColumn("source_file", F.lit(ANNOTATIONS))
     else:
-        landmark_files.write_numbered_lines(body_lines(spread(_lines(spark, data_dir)), ANNOTATIONS), f"{folder}/tsv")
-        lines = landmark_files.read_numbered_lines(spark, f"{folder}/tsv")
-    parsed = images.mark_listed(landmark_files.parse_annotations(lines), _images(spark, data_dir), "listed")
-    checked = parsed.selectExpr(
-        "line_no", "file_name", "if(status = 'ok' AND NOT listed, 'no_image', status) AS status", "coords"
+        stored = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+        stored.where(F.col("source_file") == ANNOTATIONS).write.options(**_TSV_OPTIONS).csv(f"{out_dir}/tsv")
+        lines = spark.read.schema(LANDMARK_LINES).options(**_TSV_OPTIONS).csv(f"{out_dir}/tsv")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+
+    def point_at(start: Column) -> Column:
+        return F.struct(F.get("coords", start).alias("x"), F.get("coords", start + 1).alias("y"))
+
+    lacks_photo = (F.col("status") == "ok") & F.col("is_listed").isNull()
+    faces = (
+        parse_annotations(lines)
+        .join(images.select("file_path", F.lit(True).alias("is_listed")), "file_path", "left")
+        .withColumn("points", F.transform(F.sequence(F.lit(0), F.array_size("coords") - 2, F.lit(2)), point_at))
+        .select(
+            "line_no",
+            "file_name",
+            F.when(lacks_photo, "no_image").otherwise(F.col("status")).alias("status"),
+            F.array_min("points.x").cast("int").alias("x_min"),
+            F.array_min("points.y").cast("int").alias("y_min"),
+            F.array_max("points.x").cast("int").alias("x_max"),
+            F.array_max("points.y").cast("int").alias("y_max"),
+            "points",
+        )
     )
-    bounds = [f"int(array_{end}(points.{axis})) AS {axis}_{end}" for end in ("min", "max") for axis in "xy"]
-    faces = geometry.with_points(checked).selectExpr("*", *bounds)
-    return save_by_status(faces, f"{folder}/annotations").drop("points")
+    faces.write.partitionBy("status").parquet(f"{out_dir}/annotations")
+    return spark.read.schema(faces.schema).parquet(f"{out_dir}/annotations").select(*faces.columns).drop("points")
 
 
 def point_requests_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the lists of requested point numbers without evaluating them, setting malformed requests aside."""
-    requests = landmark_files.parse_requests(_lines(spark, data_dir)).drop("file_path")
-    return save_by_status(requests, f"{run_folder(spark, 'requests', out_dir)}/requests")
+    """Load the lists of requested point numbers without evaluating them, into a table partitioned by ``status``."""
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/requests-{uuid4().hex}"
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    requests = parse_requests(lines).drop("file_path")
+    requests.write.partitionBy("status").parquet(f"{out_dir}/requests")
+    return spark.read.schema(requests.schema).parquet(f"{out_dir}/requests").select(*requests.columns)
+
+
+def landmark_subset_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 16) -> DataFrame:
+    """Cut a trial data set: the header and first lines of both files, and the listing of their photos that exist."""
+    shared_dir = ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{shared_dir}/subset-{uuid4().hex}"
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    source_file, line_no = F.col("source_file"), F.col("line_no")
+
+    # The line numbers alone give each source's cut-off, which then lets the scan skip nearly all of the text.
+    cut_offs = (
+        lines.where(source_file.isin(ANNOTATIONS, REQUESTS) & (line_no > 0))
+        .withColumn("place", F.row_number().over(Window.partitionBy("source_file").orderBy("line_no")))
+        .where(F.col("place") <= n)
+        .groupBy("source_file")
+        .max("line_no")
+    )
+    last_lines = dict(cut_offs.collect())
+    first_annotations = (source_file == ANNOTATIONS) & line_no.between(0, last_lines.get(ANNOTATIONS, 0))
+    first_requests = (source_file == REQUESTS) & line_no.between(0, last_lines.get(REQUESTS, 0))
+    # At most 2n + 2 lines are left, so one task writes them and their paths can be broadcast.
+    subset = _with_photo_names(lines.where(first_annotations | first_requests).repartition(1)).checkpoint()
+
+    texts = subset.fillna({"line_text": ""}).sortWithinPartitions("source_file", "line_no")
+    texts.select("source_file", "line_text").write.partitionBy("source_file").text(f"{out_dir}/lines")
+
+    taken = subset.where(line_no > 0)
+    listing = images.join(F.broadcast(taken.select("file_path")), "file_path", "left_semi").drop("pixels")
+    listing.write.parquet(f"{out_dir}/photos")
+
+    found = spark.read.schema(listing.schema).parquet(f"{out_dir}/photos")
+    image_found = F.col("byte_size").isNotNull().alias("image_found")
+    return taken.join(found, "file_path", "left").select("source_file", "line_no", "file_name", image_found)
 
 
 def landmark_dataset_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the train and val samples, with their points in the central crop, and return them point by point.
 
-    The lines left out are written beside them, under the status that tells why.
+    All annotations, valid or not, are split 80/20 by their position in the file. The lines left out are written beside
+    the samples, under the status that tells why. Points outside the crop stay.
     """
-    checked = (
-        _split_annotations(spark, data_dir)
-        .join(_photos(spark, data_dir), "file_path", "left")
-        .selectExpr(
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/landmarks-{uuid4().hex}"
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    photos = crop_geometry(spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet"))
+    annotation_lines = lines.where((F.col("source_file") == ANNOTATIONS) & (F.col("line_no") > 0))
+    split_name = positional_split(annotation_lines, "line_no")
+
+    def point_in_crop(start: Column) -> Column:
+        x = F.get("coords", start) * F.col("scale_coef") - F.col("margin_x")
+        y = F.get("coords", start + 1) * F.col("scale_coef") - F.col("margin_y")
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    has_photo = F.col("scale_coef").isNotNull()
+    points = F.transform(F.sequence(F.lit(0), F.array_size("coords") - 2, F.lit(2)), point_in_crop)
+    samples = (
+        parse_annotations(lines)
+        .join(photos, "file_path", "left")
+        .select(
             "line_no",
             "file_name",
-            "split_name",
-            "if(status = 'ok' AND width IS NULL, 'no_image', status) AS status",
+            split_name.alias("split_name"),
+            F.when((F.col("status") == "ok") & ~has_photo, "no_image").otherwise(F.col("status")).alias("status"),
             "scale_coef",
-            "try_cast(margin_x AS int) AS margin_x",
-            "try_cast(margin_y AS int) AS margin_y",
-            "if(width IS NULL, NULL, coords) AS coords",
+            F.col("margin_x").try_cast("int"),
+            F.col("margin_y").try_cast("int"),
+            F.when(has_photo, points).alias("points"),
         )
     )
-    path = f"{run_folder(spark, 'landmarks', out_dir)}/samples"
-    samples = save_table(geometry.to_crop(checked), path, ["status", "split_name"])
-    return geometry.one_row_per_point(samples.where("status = 'ok'")).select(
-        "line_no", "point_no", "file_name", "split_name", "scale_coef", "margin_x", "margin_y", "x", "y"
+    samples.write.partitionBy("status", "split_name").parquet(f"{out_dir}/samples")
+
+    return (
+        spark.read.schema(samples.schema)
+        .parquet(f"{out_dir}/samples")
+        .where(F.col("status") == "ok")
+        .select("*", F.posexplode_outer("points").alias("point_no", "point"))
+        .select("line_no", "point_no", "file_name", "split_name", "scale_coef", "margin_x", "margin_y", "point.*")
+    )
+
+
+def _uniform_draw(seed: int, label: str) -> Column:
+    """A draw from [0, 1) per annotation line, independent between labels.
+
+    It is a hash, so unlike ``rand()`` it is the same whatever the partitioning and after a task is retried.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{label}:{seed}"), "line_no"), 11) / 2.0**53
+
+
+def landmark_flip_augment(spark: SparkSession, data_dir: str, seed: int = SEED, probability: float = 0.5) -> DataFrame:
+    """Mirror the points of a random half of the annotated faces, the same half on every run. Their order stays."""
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    x, y = (F.get("coords", 2 * F.col("point_no") + axis).cast("int") for axis in (0, 1))
+    return (
+        parse_annotations(lines)
+        .where(F.col("status") == "ok")
+        .join(images.where((F.col("width") > 0) & (F.col("height") > 0)), "file_path")
+        .withColumn("flipped", _uniform_draw(seed, "flip") < probability)
+        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))))
+        .withColumns({"x": F.when(F.col("flipped"), F.try_subtract("width", x)).otherwise(x), "y": y})
+        .select("line_no", "point_no", "flipped", "x", "y")
     )
 
 
-def landmark_flip_augment(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Mirror the points of a random half of the annotated faces, the same half on every run."""
+def landmark_affine_augment(
+    spark: SparkSession, data_dir: str, seed: int = SEED, max_degrees: float = 10.0, max_zoom_change: float = 0.1
+) -> DataFrame:
+    """Rotate and zoom each annotated face about its photo's centre and shift it, at random but alike on every run.
+
+    Shifts are whole pixels, up to a tenth of the photo's side.
+    """
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+
+    reach_x, reach_y = F.floor(F.col("width") / 10), F.floor(F.col("height") / 10)
+    draws = {
+        "angle": (2 * _uniform_draw(seed, "angle") - 1) * max_degrees,
+        "zoom": 1 + (2 * _uniform_draw(seed, "zoom") - 1) * max_zoom_change,
+        "dx": (F.floor(_uniform_draw(seed, "dx") * (2 * reach_x + 1)) - reach_x).cast("int"),
+        "dy": (F.floor(_uniform_draw(seed, "dy") * (2 * reach_y + 1)) - reach_y).cast("int"),
+    }
+    per_face = {
+        "cos": F.col("zoom") * F.cos(F.radians("angle")),
+        "sin": F.col("zoom") * F.sin(F.radians("angle")),
+        "centre_x": F.floor(F.col("width") / 2),
+        "centre_y": F.floor(F.col("height") / 2),
+    }
+    cos, sin, centre_x, centre_y = map(F.col, per_face)
+    u = F.get("coords", 2 * F.col("point_no")) - centre_x
+    v = F.get("coords", 2 * F.col("point_no") + 1) - centre_y
     return (
-        _faces(spark, data_dir)
-        .transform(geometry.draw_flips, "line_no", seed)
-        .transform(geometry.one_row_per_point)
-        .transform(geometry.flip)
-        .selectExpr("line_no", "point_no", "flipped", "int(x) AS x", "int(y) AS y")
+        parse_annotations(lines)
+        .where(F.col("status") == "ok")
+        .join(images.where((F.col("width") > 0) & (F.col("height") > 0)), "file_path")
+        .withColumns(draws)
+        .withColumns(per_face)
+        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))))
+        .withColumn("x", centre_x + cos * u + sin * v + F.col("dx"))
+        .withColumn("y", centre_y - sin * u + cos * v + F.col("dy"))
+        .select("line_no", "point_no", *draws, "x", "y")
     )
 
 
-def landmark_affine_augment(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Rotate, zoom and shift each annotated face a little at random, the same way on every run."""
+def _latest_predictions(predictions: DataFrame) -> DataFrame:
+    """Each model's newest prediction per photo among those with all points finite, as the arrays ``xs`` and ``ys``."""
+    axes = F.struct(F.col("points.x").alias("xs"), F.col("points.y").alias("ys"))
     return (
-        _faces(spark, data_dir)
-        .transform(geometry.draw_affine, "line_no", seed)
-        .transform(geometry.one_row_per_point)
-        .transform(geometry.affine)
-        .select("line_no", "point_no", "angle", "zoom", "dx", "dy", "x", "y")
+        predictions.select("file_path", "model_name", "pred_id", F.inline(F.array(axes)))
+        .where(all_finite(F.col("xs"), N_POINTS) & all_finite(F.col("ys"), N_POINTS))
+        .groupBy("file_path", "model_name")
+        .agg(
+            F.max("pred_id").alias("pred_id"),
+            F.max_by("xs", "pred_id").alias("xs"),
+            F.max_by("ys", "pred_id").alias("ys"),
+        )
     )
 
 
-def landmark_subset_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 16) -> DataFrame:
-    """Cut a trial data set: the header and first lines of both files, and the listing of their photos that exist."""
-    folder = run_folder(spark, "subset", out_dir)
-    subset = checkpoint(landmark_files.with_photo_names(landmark_files.first_lines(_lines(spark, data_dir), n)))
-    landmark_files.write_small_sources(subset, f"{folder}/lines")
-    taken = subset.where("line_no > 0")
-    existing = _images(spark, data_dir).join(F.broadcast(taken.select("file_path")), "file_path", "semi")
-    listing = save_table(existing.select("file_path", "byte_size", "width", "height"), f"{folder}/photos")
-    checked = images.mark_listed(taken, listing, "image_found")
-    return checked.select("source_file", "line_no", "file_name", "image_found")
+def _point_in_photo(x: Column, y: Column) -> Column:
+    """A point of the crop in the coordinates of the photo whose crop geometry the row has."""
+    span = F.col("pixel_span")
+    return F.struct(((x + F.col("margin_x")) * span).alias("x"), ((y + F.col("margin_y")) * span).alias("y"))
+
+
+def _submit(lines: DataFrame, predictions: DataFrame, out_dir: str, per: Sequence[str] = ()) -> DataFrame:
+    """Save predicted ``points``, answer the requests from the saved copy, and write a submission per value of ``per``.
+
+    Returns the answered requests, with the wanted points truncated to integers in ``coords``. All requests are written
+    by status, which for an unanswered one tells why: its own defect, or no_prediction. A large submission comes as
+    several headed part files whose names sort in request order.
+    """
+    spark = lines.sparkSession
+    predictions.write.parquet(f"{out_dir}/predictions")
+    saved = spark.read.schema(predictions.schema).parquet(f"{out_dir}/predictions")
+
+    is_valid, has_points = F.col("status") == "ok", F.col("points").isNotNull()
+    picked = F.transform("point_nos", lambda point_no: F.get("points", point_no))
+    coords = F.flatten(F.transform(picked, lambda point: F.array(point["x"], point["y"]))).try_cast("array<int>")
+    requests = (
+        parse_requests(lines)
+        .withColumn("file_path", F.when(is_valid, F.col("file_path")))
+        .join(saved, "file_path", "left")
+        .withColumn("coords", F.when(has_points, coords))
+        .withColumn("status", F.when(is_valid & ~has_points, "no_prediction").otherwise(F.col("status")))
+        .drop("file_path", "points", "point_nos")
+    )
+    requests.write.partitionBy("status").parquet(f"{out_dir}/requests")
+    answered = spark.read.schema(requests.schema).parquet(f"{out_dir}/requests").where(is_valid)
+
+    fields = [F.get("coords", slot).alias(name) for slot, name in enumerate(SUBMISSION_COLUMNS)]
+    submission = answered.orderBy(*per, "line_no").select(*per, "file_name", *fields)
+    submission.write.partitionBy(*per).options(**_CSV_OPTIONS).csv(f"{out_dir}/submission")
+    return answered
 
 
 def landmark_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore every model's points to photo coordinates, pick the requested ones and write a submission per model."""
-    restored = landmarks.restored_predictions(_latest_predictions(spark, data_dir), _photos(spark, data_dir))
-    answers = _submit(_lines(spark, data_dir), restored, run_folder(spark, "submission", out_dir), ["model_name"])
-    return answers.select("model_name", "line_no", "file_name", "coords")
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/submission-{uuid4().hex}"
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    photos = crop_geometry(spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet"))
+    latest = _latest_predictions(spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet"))
+
+    points = F.zip_with("xs", "ys", _point_in_photo)
+    restored = latest.join(photos, "file_path").select("file_path", "model_name", points.alias("points"))
+    return _submit(lines, restored, out_dir, ["model_name"]).select("model_name", "line_no", "file_name", "coords")
 
 
 def landmark_blend_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average the models point by point and write the blended submission."""
-    blended = landmarks.blended_predictions(_latest_predictions(spark, data_dir), _photos(spark, data_dir))
-    answers = _submit(_lines(spark, data_dir), blended, run_folder(spark, "blend", out_dir))
-    return answers.select("line_no", "file_name", "n_models", "coords")
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/blend-{uuid4().hex}"
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    photos = crop_geometry(spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet"))
+    latest = _latest_predictions(spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet"))
+
+    def add_model(sums: Column, values: Column) -> Column:
+        return F.zip_with(sums, values, lambda so_far, value: so_far + value)
+
+    # A photo has just one row per model by now, however often it was predicted.
+    zeros = F.array_repeat(F.lit(0.0), N_POINTS)
+    totals = latest.groupBy("file_path").agg(
+        F.count("*").cast("int").alias("n_models"),
+        F.aggregate(F.collect_list("xs"), zeros, add_model).alias("x_sums"),
+        F.aggregate(F.collect_list("ys"), zeros, add_model).alias("y_sums"),
+    )
+
+    # Dividing last leaves a single rounding, so a mean that is a whole number comes out whole and truncates correctly.
+    def mean_in_photo(x_sum: Column, y_sum: Column) -> Column:
+        n_models, span = F.col("n_models"), F.col("pixel_span")
+        x = (x_sum + n_models * F.col("margin_x")) * span / n_models
+        y = (y_sum + n_models * F.col("margin_y")) * span / n_models
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    points = F.zip_with("x_sums", "y_sums", mean_in_photo)
+    blended = totals.join(photos, "file_path").select("file_path", "n_models", points.alias("points"))
+    return _submit(lines, blended, out_dir).select("line_no", "file_name", "n_models", "coords")
+
+
+def _point_errors(lines: DataFrame, predictions: DataFrame, images: DataFrame) -> DataFrame:
+    """``model_name, line_no, point_no, error_x, error_y``: prediction minus annotation, in crop coordinates."""
+    predicted = _latest_predictions(predictions).join(crop_geometry(images), "file_path")
+    point_no = F.col("point_no")
+    true_x = F.get("coords", 2 * point_no) * F.col("scale_coef") - F.col("margin_x")
+    true_y = F.get("coords", 2 * point_no + 1) * F.col("scale_coef") - F.col("margin_y")
+    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    return (
+        parse_annotations(lines)
+        .where(F.col("status") == "ok")
+        .join(predicted.hint("rebalance"), "file_path")
+        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))))
+        .withColumns({"error_x": F.get("xs", point_no) - true_x, "error_y": F.get("ys", point_no) - true_y})
+        .select("model_name", "line_no", "point_no", "error_x", "error_y")
+    )
 
 
-def landmark_validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the models on the annotated faces, by overall error and by the mean of batch losses."""
-    return landmarks.validation_loss(_point_errors(spark, data_dir))
+def landmark_validation_loss(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Compare the models on the annotated faces, by overall error and by the mean of batch losses.
+
+    The latter is what a validation loop reports: it weighs a short last batch like a full one.
+    """
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    predictions = spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+
+    error_x, error_y = F.col("error_x"), F.col("error_y")
+    samples = (
+        _point_errors(lines, predictions, images)
+        .groupBy("model_name", "line_no")
+        .agg(
+            (F.avg(error_x * error_x + error_y * error_y) / 2).alias("mse"),
+            (F.avg(F.abs(error_x) + F.abs(error_y)) / 2).alias("mae"),
+        )
+    )
+    return (
+        running_sums(samples, ["model_name"], ["line_no"], {"samples": F.lit(1)})
+        .groupBy("model_name", F.floor((F.col("samples") - 1) / batch_size).alias("batch_no"))
+        .agg(F.count("*").alias("n"), F.sum("mse").alias("mse_sum"), F.sum("mae").alias("mae_sum"))
+        .groupBy("model_name")
+        .agg(
+            F.sum("n").alias("n_samples"),
+            (F.sum("mse_sum") / F.sum("n")).alias("mse"),
+            (F.sum("mae_sum") / F.sum("n")).alias("mae"),
+            F.avg(F.col("mse_sum") / F.col("n")).alias("batch_mse"),
+        )
+    )
 
 
 def landmark_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which points each model misplaces most: the median and 95th percentile of the error at every point."""
-    return landmarks.error_quantiles(_point_errors(spark, data_dir))
+    """Which points each model misplaces most: the median and 95th percentile of the distance, from sketches."""
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    predictions = spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+
+    error_x, error_y = F.col("error_x"), F.col("error_y")
+    quantiles = F.percentile_approx(F.sqrt(error_x * error_x + error_y * error_y), [0.5, 0.95], _QUANTILE_ACCURACY)
+    return (
+        _point_errors(lines, predictions, images)
+        .groupBy("model_name", "point_no")
+        .agg(F.count("*").alias("n"), quantiles[0].alias("p50"), quantiles[1].alias("p95"))
+    )
 
 
 def prediction_sample(spark: SparkSession, data_dir: str, n: int = 8, seed: int = SEED) -> DataFrame:
-    """Draw a few predicted photos per model for inspection, with the number they were drawn from."""
-    latest = _latest_predictions(spark, data_dir).select("model_name", "file_path", "pred_id")
-    sizes = latest.groupBy("model_name").agg(F.expr("count(pred_id) AS n_images"))
-    drawn = sample_per_key(latest, ["model_name"], ["file_path"], n, seed)
-    return drawn.join(sizes, "model_name").select("model_name", "draw_no", "file_path", "pred_id", "n_images")
+    """Draw a few predicted photos per model for inspection, with the number they were drawn from.
 
+    The draws are the first rows in the order of a seeded hash, so they are uniform, distinct and repeatable.
+    """
+    predictions = spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet")
+    latest = _latest_predictions(predictions).select("model_name", "file_path", "pred_id")
+    sizes = latest.groupBy("model_name").agg(F.count("pred_id").alias("n_images"))
+    draw = F.xxhash64(F.lit(f"sample:{seed}"), "model_name", "file_path")
+    return (
+        latest.withColumn("draw_no", F.row_number().over(Window.partitionBy("model_name").orderBy(draw, "file_path")))
+        .where(F.col("draw_no") <= n)
+        .join(sizes, "model_name")
+        .select("model_name", "draw_no", "file_path", "pred_id", "n_images")
+    )
 
-def probe_model() -> inference.BatchModel:
-    """A linear model with weights from a fixed rule, for checking the inference path without a trained network."""
-    inputs, outputs = np.ogrid[:N_ENTRIES, : 2 * N_POINTS]
-    return inference.linear_model(((31 * outputs + 17 * inputs) % 41 - 20) / 100, CROP_SIZE / 2)
 
+def predict_from_pixels(pixels: str, load_model: Callable[[], BatchModel], batch_size: int = BATCH_SIZE) -> Column:
+    """Any model's outputs for each complete thumbnail, which it is given normalised to -1..1 and in batches.
+
+    ``load_model`` runs once per task, so it may load a large network.
+    """
+
+    @F.arrow_udf("array<double>")
+    def outputs(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = load_model()
+        for chunk in chunks:
+            inputs = (to_matrix(chunk, N_PIXEL_ENTRIES) / 255 - 0.5) / 0.5
+            for start in range(0, len(inputs), batch_size):
+                batch = inputs[start : start + batch_size]
+                yield to_lists(np.asarray(model(batch), dtype=np.float64).reshape(len(batch), -1))
+
+    return outputs(pixels)
 
-def _predicted_photos(photos: DataFrame, load_model: Callable[[], inference.BatchModel], batch_size: int) -> DataFrame:
-    return geometry.to_photo(inference.predict_faces(photos, load_model, batch_size)).select("file_path", "points")
+
+def _predicted_points(photos: DataFrame, load_model: Callable[[], BatchModel], batch_size: int) -> DataFrame:
+    """``file_path, points`` in photo coordinates, for photos with crop geometry and a complete thumbnail."""
+    starts = F.sequence(F.lit(0), F.array_size("coords") - 2, F.lit(2))
+    points = F.transform(starts, lambda start: _point_in_photo(F.get("coords", start), F.get("coords", start + 1)))
+    predicted = photos.withColumn("coords", predict_from_pixels("pixels", load_model, batch_size))
+    return predicted.select("file_path", points.alias("points"))
+
+
+def probe_model() -> BatchModel:
+    """A linear model with weights from a fixed rule, for checking the inference path without a trained network."""
+    inputs, outputs = np.ogrid[:N_PIXEL_ENTRIES, : 2 * N_POINTS]
+    weights = ((31 * outputs + 17 * inputs) % 41 - 20) / 100
+    return lambda batch: batch @ weights + CROP_SIZE / 2
 
 
 def landmark_batch_inference(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    load_model: Callable[[], inference.BatchModel] = probe_model,
+    load_model: Callable[[], BatchModel] = probe_model,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Score every face photo with the caller's model, and save and return its points in photo coordinates."""
-    photos = landmarks.photo_geometry(images.with_thumbnail(spread(_images(spark, data_dir))), "pixels")
-    path = f"{run_folder(spark, 'inference', out_dir)}/predictions"
-    return geometry.one_row_per_point(save_table(_predicted_photos(photos, load_model, batch_size), path))
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/inference-{uuid4().hex}"
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    faces = crop_geometry(images).where(all_finite(F.col("pixels"), N_PIXEL_ENTRIES))
+
+    predictions = _predicted_points(faces, load_model, batch_size)
+    predictions.write.parquet(f"{out_dir}/predictions")
+    return (
+        spark.read.schema(predictions.schema)
+        .parquet(f"{out_dir}/predictions")
+        .select("file_path", F.posexplode_outer("points").alias("point_no", "point"))
+        .select("file_path", "point_no", "point.*")
+    )
+
+
+def _landmark_examples(faces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised pixels and crop coordinates. Both arrive as 16-bit integers, a quarter of the bytes."""
+    points = to_matrix(faces["coords"], 2 * N_POINTS).reshape(-1, N_POINTS, 2)
+    in_crop = points * faces["scale_coef"].to_numpy()[:, None, None] - to_matrix(faces["margins"], 2)[:, None, :]
+    return (to_matrix(faces["pixels"], N_PIXEL_ENTRIES) / 255 - 0.5) / 0.5, in_crop.reshape(len(faces), -1)
 
 
 def landmark_model_training(
@@ -223,18 +591,40 @@ def landmark_model_training(
 ) -> DataFrame:
     """Train the experiment ``name``, reload its best checkpoint, predict the test faces and write the submission.
 
-    Returns the predicted points of the validation samples in crop coordinates; nothing without training samples.
+    The model is a linear map from the 192 normalised pixels to the 1,942 crop coordinates. Returns the predicted points
+    of the validation samples in crop coordinates; nothing without training samples.
     """
-    experiment = Experiment(spark, f"{run_folder(spark, 'training', out_dir)}/{name}")
-    photos = landmarks.photo_geometry(images.with_thumbnail(_images(spark, data_dir)), "pixels")
-    samples = landmarks.annotated_faces(_split_annotations(spark, data_dir), photos)
-    validation = samples.where("split_name = 'val'").select("line_no", "file_name", "pixels")
-
-    if landmark_model.train(samples, experiment, Schedule(epochs, learning_rate, rate_growth)):
-        load_model = partial(inference.linear_model, **experiment.best_weights())
-        test_photos = photos.where(F.col("file_path").startswith(PHOTO_FOLDERS[landmark_files.REQUESTS]))
-        _submit(_lines(spark, data_dir), _predicted_photos(test_photos, load_model, batch_size), experiment.folder)
-        predicted = inference.predict_faces(validation, load_model, batch_size)
-    else:
-        predicted = validation.limit(0).withColumn("coords", F.lit(None).cast("array<double>"))
-    return geometry.one_row_per_point(predicted).select("line_no", "point_no", "file_name", "x", "y")
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/training-{uuid4().hex}"
+    experiment_dir = f"{out_dir}/{name}"
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    faces = crop_geometry(images).where(all_finite(F.col("pixels"), N_PIXEL_ENTRIES))
+
+    annotation_lines = lines.where((F.col("source_file") == ANNOTATIONS) & (F.col("line_no") > 0))
+    split_name = positional_split(annotation_lines, "line_no")
+    samples = (
+        parse_annotations(lines)
+        .where(F.col("status") == "ok")
+        .join(faces, "file_path")
+        .withColumns({"split_name": split_name, "margins": F.array("margin_x", "margin_y")})
+    )
+    examples = samples.select("split_name", "pixels", "coords", "scale_coef", "margins")
+    schedule = Schedule(epochs, learning_rate, rate_growth)
+    if not train_linear_layer(examples, _landmark_examples, N_PIXEL_ENTRIES, 2 * N_POINTS, experiment_dir, schedule):
+        return spark.createDataFrame([], "line_no bigint, point_no int, file_name string, x double, y double")
+
+    weights, bias = load_checkpoint(spark, experiment_dir)
+
+    def load_model() -> BatchModel:
+        return lambda batch: batch @ weights + bias
+
+    test_faces = faces.where(F.col("file_path").startswith(TEST_FOLDER))
+    _submit(lines, _predicted_points(test_faces, load_model, batch_size), experiment_dir)
+
+    return (
+        samples.where(F.col("split_name") == "val")
+        .withColumn("coords", predict_from_pixels("pixels", load_model, batch_size))
+        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))))
+        .withColumns({"x": F.get("coords", 2 * F.col("point_no")), "y": F.get("coords", 2 * F.col("point_no") + 1)})
+        .select("line_no", "point_no", "file_name", "x", "y")
+    )

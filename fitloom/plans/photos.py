@@ -1,59 +1,217 @@
-"""Jobs that need the photos themselves. They take them as a table of ``file_path, content``, see ``read_photos``."""
+"""Jobs on photos: their listing ``image_files``, and the network inputs that are cut out of the files themselves.
 
-from functools import partial
+Photo files come as a table of ``file_path, content``. Spark works out which regions are wanted and brings them to their
+photo; the task only decodes and resamples. Scaling, cropping and straightening are all the same operation, a
+perspective map from four corners to an upright rectangle.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
-from fitloom.operators import crops, landmarks, plate_networks, plates
-from fitloom.operators.experiments import Experiment
-from fitloom.operators.frames import spread
-from fitloom.operators.least_squares import Schedule
-from fitloom.operators.sampling import split_name
-from fitloom.sources.plate_marks import one_row_per_plate, parse_marks, read_alphabet
-from fitloom.sources.tables import read_table
-from fitloom.storage import run_folder, save_table
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import all_finite
+from fitloom.plans.landmarks import CROP_SIZE, N_PIXEL_ENTRIES, crop_geometry
+from fitloom.plans.plates import clip_negative, order_corners, parse_marks
+from fitloom.sources.photos import decode_photo, encode_photo
+from fitloom.sources.schemas import IMAGE_FILES, PLATE_DETECTIONS, PLATE_MARKS
+from fitloom.storage import ensure_checkpoint_dir
 
-def export_crops(photos: DataFrame, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the network inputs: 128-pixel central face crops, and 320 by 64 box and straightened plate crops.
+THUMBNAIL_SIDE = 8
+STORED_CHANNELS = ("blue", "green", "red")
+PLATE_WIDTH, PLATE_HEIGHT = 320, 64
+UNIT_SQUARE = np.array([(0, 0), (1, 0), (1, 1), (0, 1)], dtype=float)
 
-    Returns what was written; ``byte_size`` is null where the photo could not be decoded.
+_QUAD_TYPE = "array<struct<x: double, y: double>>"
+_MAX_OVERSAMPLING = 2
+
+
+def normalize_channels(df: DataFrame, names: Iterable[str], mean: float = 0.5, std: float = 0.5) -> DataFrame:
+    """Turn stored entries into network inputs, by default from -1 for 0 to 1 for 255. Nothing is clipped.
+
+    Names that ``df`` lacks are skipped. Chain it as ``df.transform(normalize_channels, ["red"])``.
     """
-    spark = photos.sparkSession
-    images = read_table(spark, data_dir, "image_files")
-    faces = landmarks.photo_geometry(images.where("startswith(file_path, 'faces/')"))
-    annotated = one_row_per_plate(parse_marks(read_table(spark, data_dir, "plate_marks")))
-    regions = crops.plate_regions(annotated).unionByName(crops.face_regions(faces), allowMissingColumns=True)
-    saved = save_table(crops.cut_crops(photos, regions), f"{run_folder(spark, 'crops', out_dir)}/crops", ["kind"])
-    return saved.selectExpr("file_path", "kind", "mark_id", "plate_no", "width", "height", "length(content) byte_size")
+    return df.withColumns({name: (F.col(name) / 255 - mean) / std for name in names if name in df.columns})
+
+
+def image_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pixel of the complete thumbnails as the red, green and blue values from -1 to 1 that a network takes."""
+    pixel_no = F.col("pixel_no")
+    channels = {
+        name: F.get("pixels", len(STORED_CHANNELS) * pixel_no + slot) for slot, name in enumerate(STORED_CHANNELS)
+    }
+    return (
+        spark.read.schema(IMAGE_FILES)
+        .parquet(f"{data_dir}/image_files.parquet")
+        .where(all_finite(F.col("pixels"), N_PIXEL_ENTRIES))
+        .withColumn("pixel_no", F.explode(F.sequence(F.lit(0), F.lit(THUMBNAIL_SIDE**2 - 1))))
+        .withColumns({"row_i": (pixel_no / THUMBNAIL_SIDE).cast("int"), "col_j": pixel_no % THUMBNAIL_SIDE, **channels})
+        .transform(normalize_channels, STORED_CHANNELS)
+        .select("file_path", "row_i", "col_j", "red", "green", "blue")
+    )
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """List the files under a real folder whose name matches ``pattern``, in the shape of ``image_files``.
+
+    No file is opened, so ``width``, ``height`` and ``pixels`` are null.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+        .select(
+            F.col("path").alias("file_path"),
+            F.col("length").alias("byte_size"),
+            F.lit(None).cast("int").alias("width"),
+            F.lit(None).cast("int").alias("height"),
+            F.lit(None).cast("array<smallint>").alias("pixels"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+    )
 
 
-def train_plate_networks(
-    photos: DataFrame, data_dir: str, model_dir: str, schedule: Schedule = Schedule(), alphabet_file: str | None = None
+def image_folder_counts(
+    spark: SparkSession, data_dir: str, photo_dir: str | None = None, pattern: str = "*"
 ) -> DataFrame:
-    """Train the baseline detector and reader on the annotated photos, split 80/20 by record, and save the best of each.
+    """The files, bytes and photos of known size in every folder; sub-folders count apart.
 
-    Returns both networks' training and validation loss per epoch.
+    Counts the stored listing, or the files under ``photo_dir`` that match ``pattern`` if that is given.
     """
-    spark = photos.sparkSession
-    marks = read_table(spark, data_dir, "plate_marks")
-    records, split = parse_marks(marks), split_name(marks, "mark_id")
-    detector, reader = Experiment(spark, f"{model_dir}/detector"), Experiment(spark, f"{model_dir}/reader")
+    if photo_dir:
+        files = list_files(spark, photo_dir, pattern)
+    else:
+        files = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    return files.groupBy(F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder")).agg(
+        F.count("*").alias("n_files"),
+        F.sum("byte_size").alias("total_bytes"),
+        F.count_if((F.col("width") > 0) & (F.col("height") > 0)).alias("n_readable"),
+    )
 
-    targets = plates.detector_targets(records, spread(read_table(spark, data_dir, "image_files")))
-    plate_networks.train_detector(photos.join(targets.withColumn("split_name", split), "file_path"), detector, schedule)
-    regions = crops.plate_regions(one_row_per_plate(records).withColumn("split_name", split))
-    cut = crops.cut_crops(photos, regions.where("kind = 'straightened'"))
-    plate_networks.train_reader(cut, read_alphabet(spark, alphabet_file), reader, schedule)
-    detector_log = detector.metrics().selectExpr("'detector' AS network", "*")
-    return detector_log.union(reader.metrics().selectExpr("'reader' AS network", "*"))
 
+def photo_prefix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve each detected photo to the first listed file with the same path up to its ending.
 
-def detect_plates(photos: DataFrame, model_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the saved detector and reader over car photos and write detections that the plate jobs can take."""
-    spark = photos.sparkSession
-    detector, reader = (Experiment(spark, f"{model_dir}/{name}").best_weights() for name in ("detector", "reader"))
-    found = plate_networks.detect_and_read(
-        photos, partial(plate_networks.baseline_detector, **detector), partial(plate_networks.baseline_reader, **reader)
+    The prefixes end in a dot. A path has only as many of those as it has dots, so the search is an equi-join.
+    """
+    prefixes = (
+        spark.read.schema(PLATE_DETECTIONS)
+        .parquet(f"{data_dir}/plate_detections.parquet")
+        .where(F.col("file_path").contains("."))
+        .select(F.regexp_extract("file_path", r"(?s)\A.*\.", 0).alias("prefix"))
+        .distinct()
+    )
+    matches = (
+        spark.read.schema(IMAGE_FILES)
+        .parquet(f"{data_dir}/image_files.parquet")
+        .where(F.col("file_path").contains("."))
+        .withColumn("parts", F.split("file_path", r"\."))
+        .withColumn("n_parts", F.explode(F.sequence(F.lit(1), F.array_size("parts") - 1)))
+        .groupBy(F.concat(F.array_join(F.slice("parts", 1, F.col("n_parts")), "."), F.lit(".")).alias("prefix"))
+        .agg(F.count("*").alias("n_matches"), F.min("file_path").alias("first_path"))
     )
-    return save_table(found, f"{run_folder(spark, 'detections', out_dir)}/detections")
+    return prefixes.join(matches, "prefix", "left").fillna({"n_matches": 0})
+
+
+def perspective(corners: np.ndarray) -> np.ndarray:
+    """The 3 × 3 map that takes the unit square to four corners, given clockwise from the top left."""
+    source = np.column_stack([UNIT_SQUARE, np.ones(4)])
+    equations = np.column_stack([np.kron(np.eye(2), source), -np.tile(UNIT_SQUARE, (2, 1)) * corners.T.reshape(8, 1)])
+    return np.append(np.linalg.lstsq(equations, corners.T.ravel())[0], 1).reshape(3, 3)
+
+
+def resample(photo: np.ndarray, corners: np.ndarray, width: int, height: int) -> np.ndarray:
+    """The region within ``corners`` as an upright image: bilinear, averaged when shrinking, edges repeated."""
+    factor = int(np.clip(np.hypot(*(corners[1] - corners[0])) / width, 1, _MAX_OVERSAMPLING))
+    across, down = (((np.arange(side * factor) + 0.5) / (side * factor)).astype(np.float32) for side in (width, height))
+    x, y, scale = (a * across + b * down[:, None] + c for a, b, c in perspective(corners).astype(np.float32))
+    scale = np.maximum(scale, 1e-6)
+
+    def neighbours(position: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        position = np.clip(position / scale - 0.5, 0, size - 1)
+        before = np.floor(position)
+        return before.astype(np.intp), np.ceil(position).astype(np.intp), (position - before)[..., None]
+
+    n_rows, n_cols, n_channels = photo.shape
+    (left, right, x_share), (top, bottom, y_share) = neighbours(x, n_cols), neighbours(y, n_rows)
+    flat = photo.reshape(-1, n_channels)
+    upper, lower = (
+        flat.take(start + left, axis=0) * (1 - x_share) + flat.take(start + right, axis=0) * x_share
+        for start in (top * n_cols, bottom * n_cols)
+    )
+    fine = upper + (lower - upper) * y_share
+    total = sum(fine[i::factor, j::factor] for i in range(factor) for j in range(factor))
+    return np.rint(total / factor**2).astype(np.uint8)
+
+
+def _rectangle(left: Column, top: Column, right: Column, bottom: Column) -> Column:
+    """Four corners, clockwise from the top left."""
+    corners = ((left, top), (right, top), (right, bottom), (left, bottom))
+    return F.array(*(F.struct(x.alias("x"), y.alias("y")) for x, y in corners)).cast(_QUAD_TYPE)
+
+
+def face_regions(images: DataFrame) -> DataFrame:
+    """The central square of every listed photo of known size, exactly where the landmark jobs put it."""
+    margin_x, margin_y, span = F.col("margin_x"), F.col("margin_y"), F.col("pixel_span")
+    square = _rectangle(margin_x * span, margin_y * span, (margin_x + CROP_SIZE) * span, (margin_y + CROP_SIZE) * span)
+    regions = crop_geometry(images).select("file_path", F.lit("face").alias("kind"), square.alias("quad"))
+    return regions.withColumns({"width": F.lit(CROP_SIZE), "height": F.lit(CROP_SIZE)})
+
+
+def plate_regions(plates: DataFrame) -> DataFrame:
+    """Two regions per annotated plate: its bounding box, and its outline to be straightened."""
+    xs, ys = F.col("outline.x"), F.col("outline.y")
+    box = _rectangle(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
+    quads = F.create_map(F.lit("box"), box, F.lit("straightened"), order_corners(F.col("outline")).cast(_QUAD_TYPE))
+    return (
+        plates.withColumn("outline", clip_negative("outline"))
+        .select("*", F.explode(quads).alias("kind", "quad"))
+        .withColumns({"width": F.lit(PLATE_WIDTH), "height": F.lit(PLATE_HEIGHT)})
+        .drop("outline")
+    )
+
+
+def cut_crops(photos: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each region whose photo is among ``photos``, with its pixels as ``content``; null if the photo is damaged.
+
+    The regions of one annotation record travel together, so a photo is decoded once for all of them.
+    """
+
+    def encoded_crop(photo: np.ndarray, region: dict) -> bytes:
+        corners = np.array([(corner["x"], corner["y"]) for corner in region["quad"]])
+        return encode_photo(resample(photo, corners, region["width"], region["height"]))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, listed in zip(batch["content"], batch["regions"]):
+                photo = decode_photo(content.as_py())
+                crops = [None if photo is None else encoded_crop(photo, region) for region in listed.as_py()]
+                rows = pa.RecordBatch.from_struct_array(listed.values).drop_columns("quad")
+                yield rows.append_column("content", pa.array(crops, pa.binary()))
+
+    together = [name for name in ("file_path", "mark_id") if name in regions.columns]
+    wanted = regions.groupBy(*together).agg(F.collect_list(F.struct(*regions.columns)).alias("regions"))
+    joined = photos.join(wanted, "file_path").select("content", "regions")
+    return joined.mapInArrow(cut, f"{regions.drop('quad').schema.toDDL()}, content binary")
+
+
+def export_crops(photos: DataFrame, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the network inputs: 128-pixel central face crops, and 320 by 64 box and straightened plate crops.
+
+    Returns what was written; ``byte_size`` is null where the photo could not be decoded.
+    """
+    spark = photos.sparkSession
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/crops-{uuid4().hex}"
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+
+    faces = face_regions(images.where(F.col("file_path").startswith("faces/")))
+    plates = plate_regions(parse_marks(marks).select("mark_id", "file_path", F.inline("plates")))
+    crops = cut_crops(photos, plates.unionByName(faces, allowMissingColumns=True))
+    crops.write.partitionBy("kind").parquet(f"{out_dir}/crops")
+
+    saved = spark.read.schema(crops.schema).parquet(f"{out_dir}/crops")
+    byte_size = F.length("content").alias("byte_size")
+    return saved.select("file_path", "kind", "mark_id", "plate_no", "width", "height", byte_size)

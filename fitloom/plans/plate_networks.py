@@ -1,26 +1,30 @@
-"""Running a plate detector and a text network over car photos, and training small baseline versions of both.
+"""Training a plate detector and a text network on car photos, and running any two such models over them.
 
-``detect_and_read`` takes any two models. The baselines are what can be trained exactly in one pass without a deep
-learning framework: one convolution that marks plate pixels, and one hidden layer of random rectifiers that reads
-evenly spaced characters. They suit plates that stand out from their background, not street scenes.
+Photos come as a table of ``file_path, content``. The baseline models are what can be trained exactly in one pass
+without a deep learning framework: one convolution that marks plate pixels, and one hidden layer of random rectifiers
+that reads evenly spaced characters. They suit plates that stand out from their background, not street scenes; larger
+networks plug into ``detect_and_read``.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitloom.functions.plate_text import N_STEPS, encode_text
-from fitloom.operators import least_squares
-from fitloom.operators.crops import PLATE_HEIGHT, PLATE_WIDTH, UNIT_SQUARE, resample
-from fitloom.operators.experiments import Experiment
-from fitloom.operators.plates import PLATE_LABEL
+from fitloom.operators.least_squares import METRICS_SCHEMA, Schedule, load_checkpoint, train_linear_layer
+from fitloom.operators.ordering import positional_split
+from fitloom.plans.photos import PLATE_HEIGHT, PLATE_WIDTH, UNIT_SQUARE, cut_crops, plate_regions, resample
+from fitloom.plans.plates import N_STEPS, PLATE_LABEL, detector_targets, encode_text, parse_marks, read_alphabet
 from fitloom.sources.photos import decode_photo
+from fitloom.sources.schemas import IMAGE_FILES, PLATE_MARKS
+from fitloom.storage import ensure_checkpoint_dir, matching_paths
 
 # From a photo to its plates, each a score and the x, y positions that it covers.
 Detector = Callable[[np.ndarray], list[tuple[float, np.ndarray]]]
@@ -38,33 +42,6 @@ _DETECTIONS = """
     corners array<array<int>>, logits_box array<array<float>>, logits_quad array<array<float>>"""
 
 
-def detect_and_read(
-    photos: DataFrame, load_detector: Callable[[], Detector], load_reader: Callable[[], Reader]
-) -> DataFrame:
-    """The raw detections in ``photos``: box, score, four corners, and logits for the box and the straightened crop.
-
-    Each photo is decoded once and never shuffled. The models are loaded once per task.
-    """
-    schema = to_arrow_schema(StructType.fromDDL(_DETECTIONS))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        detect, read = load_detector(), load_reader()
-        for batch in batches:
-            found = []
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                photo = decode_photo(content.as_py())
-                for det_no, (score, covered) in enumerate([] if photo is None else detect(photo)):
-                    (left, top), (right, bottom) = covered.min(axis=0), covered.max(axis=0)
-                    box = np.array([(left, top), (right, top), (right, bottom), (left, bottom)])
-                    quad = covered[(covered @ [(1, -1, -1, 1), (1, 1, -1, -1)]).argmin(axis=0)]
-                    logits = [read(resample(photo, area, PLATE_WIDTH, PLATE_HEIGHT)).tolist() for area in (box, quad)]
-                    found.append((path, det_no, left, top, right, bottom, score, quad.astype(int).tolist(), *logits))
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
-
-    detections = photos.select("file_path", "content").mapInArrow(run, _DETECTIONS)
-    return detections.selectExpr("xxhash64(file_path, det_no) det_id", "* EXCEPT (det_no)", f"{PLATE_LABEL} label_no")
-
-
 def _grey(pixels: np.ndarray) -> np.ndarray:
     return pixels.sum(axis=2, dtype=np.float32) / (255 * pixels.shape[2])
 
@@ -128,12 +105,6 @@ def _detector_examples(targets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(inputs).reshape(-1, _PATCH**2), np.concatenate(labels)[:, None]
 
 
-def train_detector(targets: DataFrame, experiment: Experiment, schedule: least_squares.Schedule) -> bool:
-    """Train on detector targets that also have ``split_name`` and their photo's ``content``."""
-    rows = targets.selectExpr("split_name", "mark_id", "content", "flatten(masks) AS runs")
-    return least_squares.train(rows, least_squares.Task(_PATCH**2, 1, _detector_examples), experiment, schedule)
-
-
 def _bands(crop: np.ndarray) -> np.ndarray:
     """The crop as a few grey rows of full width, with its contrast normalised."""
     bands = _grey(crop).reshape(_GLYPH_ROWS, -1, PLATE_WIDTH).mean(axis=1)
@@ -179,11 +150,87 @@ def _reader_examples(crops: pa.RecordBatch, n_classes: int) -> tuple[np.ndarray,
     return np.vstack(inputs), np.eye(n_classes)[labels]
 
 
-def train_reader(crops: DataFrame, alphabet: str, experiment: Experiment, schedule: least_squares.Schedule) -> bool:
-    """Train on straightened crops with ``split_name`` and ``text``, where the text fits the alphabet and the steps."""
-    rows = crops.select("split_name", "content", encode_text("text", alphabet).alias("seq")).where(
-        f"content IS NOT NULL AND array_min(seq) > 0 AND array_size(seq) <= {_MAX_CHARS}"
+def train_plate_networks(
+    photos: DataFrame,
+    data_dir: str,
+    model_dir: str,
+    epochs: int = Schedule.epochs,
+    learning_rate: float = Schedule.learning_rate,
+    alphabet_file: str | None = None,
+) -> DataFrame:
+    """Train the baseline detector and reader on the annotated photos, split 80/20 by record, and save the best of each.
+
+    The reader learns from the straightened crops whose text fits the alphabet and the steps. Returns both networks'
+    training and validation loss per epoch.
+    """
+    spark, schedule = photos.sparkSession, Schedule(epochs, learning_rate)
+    alphabet = read_alphabet(spark, alphabet_file)
+    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    records, split_name = parse_marks(marks), positional_split(marks, "mark_id").alias("split_name")
+
+    masked_photos = photos.join(detector_targets(records, images), "file_path").select(
+        split_name, "mark_id", "content", F.flatten("masks").alias("runs")
+    )
+    train_linear_layer(masked_photos, _detector_examples, _PATCH**2, 1, f"{model_dir}/detector", schedule)
+
+    legible_plates = (
+        records.select("mark_id", "file_path", F.inline("plates"))
+        .withColumn("seq", encode_text("text", alphabet))
+        .where((F.array_min("seq") > 0) & (F.array_size("seq") <= _MAX_CHARS))
+    )
+    crops = (
+        cut_crops(photos, plate_regions(legible_plates).where(F.col("kind") == "straightened"))
+        .where(F.col("content").isNotNull())
+        .select(split_name, "content", "seq")
     )
     n_classes = len(alphabet) + 1
-    task = least_squares.Task(_N_HIDDEN, n_classes, partial(_reader_examples, n_classes=n_classes))
-    return least_squares.train(rows, task, experiment, schedule)
+    reader_examples = partial(_reader_examples, n_classes=n_classes)
+    train_linear_layer(crops, reader_examples, _N_HIDDEN, n_classes, f"{model_dir}/reader", schedule)
+
+    detector_log, reader_log = (
+        spark.read.schema(METRICS_SCHEMA)
+        .parquet(*matching_paths(spark, f"{model_dir}/{network}/metrics"))
+        .select(F.lit(network).alias("network"), "*")
+        for network in ("detector", "reader")
+    )
+    return detector_log.unionByName(reader_log)
+
+
+def detect_and_read(
+    photos: DataFrame, load_detector: Callable[[], Detector], load_reader: Callable[[], Reader]
+) -> DataFrame:
+    """The raw detections in ``photos``: box, score, four corners, and logits for the box and the straightened crop.
+
+    Each photo is decoded once and never shuffled. The models are loaded once per task.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_DETECTIONS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        detect, read = load_detector(), load_reader()
+        for batch in batches:
+            found = []
+            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+                photo = decode_photo(content.as_py())
+                for det_no, (score, covered) in enumerate([] if photo is None else detect(photo)):
+                    (left, top), (right, bottom) = covered.min(axis=0), covered.max(axis=0)
+                    box = np.array([(left, top), (right, top), (right, bottom), (left, bottom)])
+                    quad = covered[(covered @ [(1, -1, -1, 1), (1, 1, -1, -1)]).argmin(axis=0)]
+                    logits = [read(resample(photo, area, PLATE_WIDTH, PLATE_HEIGHT)).tolist() for area in (box, quad)]
+                    found.append((path, det_no, left, top, right, bottom, score, quad.astype(int).tolist(), *logits))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
+
+    detections = photos.select("file_path", "content").mapInArrow(run, _DETECTIONS)
+    det_id = F.xxhash64("file_path", "det_no").alias("det_id")
+    return detections.select(det_id, "*", F.lit(PLATE_LABEL).alias("label_no")).drop("det_no")
+
+
+def detect_plates(photos: DataFrame, model_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the saved detector and reader over car photos and write detections that the plate jobs can take."""
+    spark = photos.sparkSession
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/detections-{uuid4().hex}"
+    load_detector = partial(baseline_detector, *load_checkpoint(spark, f"{model_dir}/detector"))
+    load_reader = partial(baseline_reader, *load_checkpoint(spark, f"{model_dir}/reader"))
+    detections = detect_and_read(photos, load_detector, load_reader)
+    detections.write.parquet(f"{out_dir}/detections")
+    return spark.read.schema(detections.schema).parquet(f"{out_dir}/detections")

@@ -1,113 +1,608 @@
-"""Number plate jobs over ``plate_marks``, ``plate_detections`` and ``image_files``."""
+"""Number plate jobs over ``plate_marks``, ``plate_detections`` and ``image_files``.
 
-from pyspark.sql import DataFrame, SparkSession
+An annotation is the JSON record ``{"file": PATH, "nums": [{"box": [[x, y], ...], "text": PLATE}]}``. An outline is four
+corners, ``array<struct<x: int, y: int>>``, with y growing downward. A point is inside it when an odd number of edges
+cross its horizontal line strictly to its right, an edge crossing when exactly one of its ends has a greater y. This
+also settles self-crossing and collapsed outlines.
 
-from fitloom.functions.paths import path_from
-from fitloom.operators import detections, plates
-from fitloom.operators.spatial import points_in_outlines
-from fitloom.sources.files import save_by_status
-from fitloom.sources.plate_marks import one_row_per_plate, parse_marks, read_alphabet
-from fitloom.sources.tables import read_table
-from fitloom.storage import checkpoint, run_folder, save_table
+Logits are a list of 20 steps, each a list of class scores. Class 0 is the blank and class c is character c of the
+alphabet. Copies of a detection are removed after its logits have been decoded, so no shuffle ever carries logits.
 
+The jobs come in this order: annotations as training data, the detector's boxes, and the texts that were read.
+"""
+
+import math
+from importlib import resources
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitloom.functions.arrays import all_finite
+from fitloom.sources.schemas import IMAGE_FILES, PLATE_DETECTIONS, PLATE_MARKS
+from fitloom.storage import ensure_checkpoint_dir
+
+PLATE_LABEL = 1
+N_CORNERS = 4
+N_STEPS = 20
+TEST_FOLDER = "plates/test/"
+CONFIDENT_SCORE, NEAR_SCORE, FALLBACK_SCORE = 0.95, 0.9, 0.5
 SWEEP_PERCENTS = (50, 70, 80, 90, 95, 99)
+# Valid plates, L standing for a letter and D for a digit.
+PLATE_SHAPES = ("LDDDLLDD", "LDDDLLDDD")
+
+# The fields are variants so that a value of the wrong JSON type is recognised rather than coerced.
+_RECORDS_SCHEMA = "array<struct<file: variant, nums: variant, _checksum: bigint>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Cell sides, in pixels, of the grids that pair points with outlines. The last is wider than any outline.
+_GRID_SIDES = (1 << 7, 1 << 11, 1 << 32)
+_MAX_CELLS_ACROSS = 4
+
+
+def read_alphabet(spark: SparkSession, path: str | None = None) -> str:
+    """The first line of a text file, by default of the one that ships with the package."""
+    if path:
+        content = "".join(row.value for row in spark.read.text(path, wholetext=True).take(1))
+    else:
+        content = resources.files("fitloom.sources").joinpath("plate_alphabet.txt").read_text("utf-8")
+    alphabet = content.removeprefix("\N{BYTE ORDER MARK}").partition("\n")[0].rstrip("\r")
+    if not alphabet:
+        raise ValueError(f"the first line of {path} is empty")
+    return alphabet
+
+
+def _as_outline(pairs: Column) -> Column:
+    """A list of four [x, y] pairs without nulls as an outline; anything else gives null."""
+
+    def is_pair(pair: Column) -> Column:
+        return (F.array_size(pair) == 2) & F.get(pair, 0).isNotNull() & F.get(pair, 1).isNotNull()
+
+    corners = F.transform(pairs, lambda pair: F.struct(F.get(pair, 0).alias("x"), F.get(pair, 1).alias("y")))
+    return F.when((F.array_size(pairs) == N_CORNERS) & F.forall(pairs, is_pair), corners)
+
+
+def clip_negative(outline: Column | str) -> Column:
+    """The outline with negative coordinates moved to 0."""
+    return F.transform(outline, lambda p: F.struct(*(F.greatest(p[axis], F.lit(0)).alias(axis) for axis in "xy")))
+
+
+def order_corners(outline: Column, tie_order: tuple[int, ...] = (0, 1, 2, 3)) -> Column:
+    """The top-left, top-right, bottom-right and bottom-left corner: the extremes of x + y and y - x.
+
+    One point may fill several roles. Ties go to the position that comes first in ``tie_order``.
+    """
+    per_corner = []
+    for rank, position in enumerate(tie_order):
+        corner = outline[position]
+        x, y = corner["x"].cast("bigint"), corner["y"].cast("bigint")
+        rest = F.lit(rank).alias("rank"), corner.alias("corner")
+        per_corner.append([F.struct(cost.alias("cost"), *rest) for cost in (x + y, y - x, -(x + y), x - y)])
+    return F.array(*(F.least(*candidates)["corner"] for candidates in zip(*per_corner)))
+
+
+def _corners_and_crop_size(quad: Column) -> list[Column]:
+    """Ordered corners as ``tl_x`` to ``bl_y``, and the upright crop's size: the longer opposite sides, truncated."""
+    corners = {role: quad[position] for position, role in enumerate(("tl", "tr", "br", "bl"))}
+
+    def side(start: str, end: str) -> Column:
+        dx, dy = (corners[start][axis].cast("double") - corners[end][axis] for axis in "xy")
+        return F.sqrt(dx * dx + dy * dy)
+
+    return [
+        *(corner[axis].alias(f"{role}_{axis}") for role, corner in corners.items() for axis in "xy"),
+        F.greatest(side("tl", "tr"), side("bl", "br")).try_cast("int").alias("crop_width"),
+        F.greatest(side("tl", "bl"), side("tr", "br")).try_cast("int").alias("crop_height"),
+    ]
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_marks(read_table(spark, data_dir, "plate_marks"))
+def _bounding_box(outline: Column) -> Column:
+    """The array of lowest x, lowest y, highest x, highest y."""
+    xs, ys = outline["x"], outline["y"]
+    return F.array(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
 
 
-def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "plate_detections")
+def _edges(outline: Column) -> Column:
+    """The edges in 64-bit coordinates, each running down from ``x, top`` to ``x + dx, bottom``."""
 
+    def edge(a: Column, b: Column) -> Column:
+        descends = a["y"] <= b["y"]
+        upper_x = F.when(descends, a["x"]).otherwise(b["x"]).cast("bigint")
+        lower_x = F.when(descends, b["x"]).otherwise(a["x"]).cast("bigint")
+        return F.struct(
+            upper_x.alias("x"),
+            (lower_x - upper_x).alias("dx"),
+            F.least(a["y"], b["y"]).cast("bigint").alias("top"),
+            F.greatest(a["y"], b["y"]).cast("bigint").alias("bottom"),
+        )
 
-def _test_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    images = read_table(spark, data_dir, "image_files")
-    return images.where("startswith(file_path, 'plates/test/') AND width > 0").select("file_path")
+    return F.zip_with(outline, F.concat(F.slice(outline, 2, N_CORNERS - 1), F.slice(outline, 1, 1)), edge)
 
 
-def plate_marks_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the JSON annotations into a table of usable plates, set broken records aside, and count per record."""
-    folder = run_folder(spark, "marks", out_dir)
-    records = checkpoint(_records(spark, data_dir))
-    save_table(one_row_per_plate(records), f"{folder}/plates")
-    counted = records.selectExpr("mark_id", "status", "file_path", "n_plates", "array_size(plates) AS n_usable")
-    return save_by_status(counted, f"{folder}/records")
+def parse_marks(marks: DataFrame) -> DataFrame:
+    """``mark_id, status, file_path, n_plates, plates`` for every annotation record.
+
+    The status is bad_json, no_file, no_nums or ok. ``n_plates`` counts all entries of an ok record, and ``plates``
+    lists those with four integer corners as ``plate_no, outline, text``; a text that is no JSON string is null.
+
+    Spark's JSON parser ignores whatever follows the first value. To see that a text is exactly one object, it is
+    parsed as the first of two list entries, of which the second holds the text's checksum.
+    """
+
+    def if_json_type(variant: Column, json_type: str, data_type: str) -> Column:
+        return F.when(F.schema_of_variant(variant) == json_type, variant.try_cast(data_type))
+
+    def typed_entry(entry: Column) -> Column:
+        box = if_json_type(F.try_variant_get(entry, "$.box", "variant"), "ARRAY<ARRAY<BIGINT>>", "array<array<int>>")
+        text = if_json_type(F.try_variant_get(entry, "$.text", "variant"), "STRING", "string")
+        return F.struct(box.alias("box"), text.alias("text"))
+
+    def as_plate(entry: Column, plate_no: Column) -> Column:
+        outline = _as_outline(entry["box"])
+        return F.struct(plate_no.alias("plate_no"), outline.alias("outline"), entry["text"].alias("text"))
+
+    checksum = F.xxhash64("record_json")
+    framed = F.concat(F.lit("["), "record_json", F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]"))
+    is_one_object = (F.array_size("parts") == 2) & (F.get("parts", 1)["_checksum"] == checksum)
+    fields = F.struct(
+        if_json_type(F.col("record.file"), "STRING", "string").alias("file_path"),
+        F.col("record.nums").try_cast("array<variant>").alias("entries"),
+    )
+    status = (
+        F.when(F.col("record").isNull(), "bad_json")
+        .when(F.col("file_path").isNull(), "no_file")
+        .when(F.col("entries").isNull(), "no_nums")
+        .otherwise("ok")
+    )
+    entries = F.when(F.col("file_path").isNotNull(), F.col("entries"))
+    plates = F.filter(F.transform(F.transform(entries, typed_entry), as_plate), lambda p: p["outline"].isNotNull())
+    contents = F.struct(status.alias("status"), F.array_size(entries).alias("n_plates"), plates.alias("plates"))
+    # Exploding a one-element array keeps the optimiser from repeating a costly expression wherever it is read.
+    return (
+        marks.withColumn("parts", F.explode(F.array(F.from_json(framed, _RECORDS_SCHEMA, _STRICT_JSON))))
+        .select("mark_id", F.when(is_one_object, F.get("parts", 0)).alias("record"))
+        .select("*", F.inline(F.array(fields)))
+        .select("*", F.inline(F.array(contents)))
+        .select("mark_id", "status", "file_path", "n_plates", "plates")
+    )
+
+
+def plate_marks_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, marks_file: str | None = None
+) -> DataFrame:
+    """Load the JSON annotations into a table of usable plates, set broken records aside, and count per record.
+
+    ``marks_file`` names multi-line files to load instead of the stored records, each holding one JSON array. A record's
+    id is then a hash of its file's path plus its position, so later records of a file count as newer.
+    """
+    shared_dir = ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{shared_dir}/marks-{uuid4().hex}"
+    if marks_file:
+        texts = F.from_json("value", "array<string>", {**_STRICT_JSON, "mode": "FAILFAST"})
+        marks = (
+            spark.read.text(marks_file, wholetext=True)
+            .select(F.shiftright(F.xxhash64("_metadata.file_path"), 1).alias("first_id"), F.posexplode(texts))
+            .select((F.col("first_id") + F.col("pos")).alias("mark_id"), F.col("col").alias("record_json"))
+            .repartition("mark_id")
+        )
+    else:
+        marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    records = parse_marks(marks).checkpoint()
+
+    records.select("mark_id", "file_path", F.inline("plates")).write.parquet(f"{out_dir}/plates")
+    counted = records.select("mark_id", "status", "file_path", "n_plates", F.array_size("plates").alias("n_usable"))
+    counted.write.partitionBy("status").parquet(f"{out_dir}/records")
+    return counted
+
+
+def encode_text(text: Column | str, alphabet: str) -> Column:
+    """The class of each code point of a text, 0 for one outside the alphabet."""
+    return F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), lambda char: F.instr(F.lit(alphabet), char))
 
 
 def ocr_dataset_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, alphabet_file: str | None = None
 ) -> DataFrame:
-    """Write the text network's training set, two samples per plate, and a report of what was left out."""
-    folder = run_folder(spark, "text-samples", out_dir)
-    records = checkpoint(_records(spark, data_dir))
-    save_table(plates.without_text_samples(records), f"{folder}/left_out")
-    samples = plates.text_samples(one_row_per_plate(records), read_alphabet(spark, alphabet_file))
-    return save_table(samples, f"{folder}/samples")
+    """Write the text network's training set, and a report of the broken records, bad boxes and missing texts.
+
+    A plate gives two samples: its outline, and its bounding box, in which the text appears tilted.
+    """
+    shared_dir = ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{shared_dir}/text-samples-{uuid4().hex}"
+    alphabet = read_alphabet(spark, alphabet_file)
+    records = parse_marks(spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")).checkpoint()
+    plates = records.select("mark_id", "file_path", F.inline("plates"))
+
+    broken = records.where(F.col("status") != "ok").select("mark_id", F.col("status").alias("reason"))
+    unusable_nos = F.array_except(F.sequence(F.lit(0), F.col("n_plates") - 1), "plates.plate_no")
+    bad_boxes = records.where(F.col("n_plates") > 0).select("mark_id", F.explode(unusable_nos).alias("plate_no"))
+    no_texts = plates.where(F.col("text").isNull()).select("mark_id", "plate_no")
+    left_out = (
+        bad_boxes.withColumn("reason", F.lit("bad_box"))
+        .unionByName(no_texts.withColumn("reason", F.lit("no_text")))
+        .unionByName(broken, allowMissingColumns=True)
+    )
+    left_out.write.parquet(f"{out_dir}/left_out")
+
+    corner_coords = F.flatten(F.transform("outline", lambda corner: F.array(corner["x"], corner["y"])))
+    samples = (
+        plates.where(F.col("text").isNotNull())
+        .withColumns({"outline": clip_negative("outline"), "seq": encode_text("text", alphabet)})
+        .withColumn("boxed", F.explode(F.lit([False, True])))
+        .select(
+            "mark_id",
+            "plate_no",
+            "boxed",
+            "file_path",
+            F.when(F.col("boxed"), _bounding_box(F.col("outline"))).otherwise(corner_coords).alias("coords"),
+            F.col("text").alias("plate_text"),
+            "seq",
+            F.array_size("seq").alias("seq_len"),
+        )
+    )
+    samples.write.parquet(f"{out_dir}/samples")
+    return spark.read.schema(samples.schema).parquet(f"{out_dir}/samples")
+
+
+def _mask_runs(edges: Column) -> Column:
+    """The pixels of the row's photo that lie within the edges, as runs ``y, x_from, x_to`` with ``x_to`` excluded.
+
+    Each pixel row is intersected with the edges, so the cost follows the outline's height and not the photo's area.
+    """
+
+    def crossing(edge: Column, y: Column) -> Column:
+        """Rounded up in integer arithmetic, in decimals where 64 bits would overflow, and kept within the photo."""
+        down, dx, dy = y - edge["top"], edge["dx"], edge["bottom"] - edge["top"]
+        round_up = F.when(dx > 0, dy - 1).otherwise(0)
+        offset = F.coalesce(
+            F.call_function("div", F.try_add(F.try_multiply(down, dx), round_up), dy),
+            F.call_function("div", down.cast("decimal(11, 0)") * dx + round_up, dy),
+        )
+        return F.least(F.greatest(edge["x"] + offset, F.lit(0)), "width").cast("int")
+
+    def scan_row(y: Column) -> Column:
+        crossed = F.filter(edges, lambda edge: (edge["top"] <= y) & (y < edge["bottom"]))
+        return F.struct(y.alias("y"), F.sort_array(F.transform(crossed, lambda edge: crossing(edge, y))).alias("xs"))
+
+    def runs_of(row: Column) -> Column:
+        y, xs = row["y"].alias("y"), row["xs"]
+        return F.array(*(F.struct(y, F.get(xs, i).alias("x_from"), F.get(xs, i + 1).alias("x_to")) for i in (0, 2)))
+
+    first_row, last_row = (
+        F.least(F.greatest(y, F.lit(0)), F.col("height") - 1).cast("int")
+        for y in (F.array_min(edges["top"]), F.array_max(edges["bottom"]))
+    )
+    runs = F.flatten(F.transform(F.transform(F.sequence(first_row, last_row), scan_row), runs_of))
+    return F.filter(runs, lambda run: run["x_from"] < run["x_to"])
+
+
+def detector_targets(records: DataFrame, images: DataFrame) -> DataFrame:
+    """One target per ok record with a photo of known size: parallel lists of plate numbers, boxes, labels and masks."""
+    return (
+        records.where(F.col("status") == "ok")
+        .join(images.where((F.col("width") > 0) & (F.col("height") > 0)), "file_path")
+        .select(
+            "mark_id",
+            "file_path",
+            "width",
+            "height",
+            F.col("plates.plate_no").alias("plate_nos"),
+            F.transform("plates.outline", _bounding_box).alias("boxes"),
+            F.array_repeat(F.lit(PLATE_LABEL), F.array_size("plates")).alias("labels"),
+            F.transform(F.transform("plates.outline", _edges), _mask_runs).alias("masks"),
+        )
+    )
 
 
 def detection_targets_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the detector's training targets, and return each plate's box, label and mask size."""
-    targets = plates.detector_targets(_records(spark, data_dir), read_table(spark, data_dir, "image_files"))
-    return plates.target_summary(save_table(targets, f"{run_folder(spark, 'targets', out_dir)}/targets"))
+    """Write the detector's training targets, and return each plate's box, label and number of mask pixels."""
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/targets-{uuid4().hex}"
+    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    targets = detector_targets(parse_marks(marks), images)
+    targets.write.parquet(f"{out_dir}/targets")
+
+    plates = F.arrays_zip("plate_nos", "boxes", "labels", "masks")
+    bounds = [F.get("box", slot).alias(name) for slot, name in enumerate(("x_min", "y_min", "x_max", "y_max"))]
+    n_pixels = F.aggregate("mask", F.lit(0).cast("bigint"), lambda area, run: area + (run["x_to"] - run["x_from"]))
+    return (
+        spark.read.schema(targets.schema)
+        .parquet(f"{out_dir}/targets")
+        .select("mark_id", "file_path", F.inline(plates).alias("plate_no", "box", "label_no", "mask"))
+        .select("mark_id", "plate_no", "file_path", *bounds, "label_no", n_pixels.alias("mask_pixels"))
+    )
 
 
 def plate_quad_rectify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the corners of every annotated plate and size its straightened crop."""
-    return plates.rectify(one_row_per_plate(_records(spark, data_dir)))
+    """Order the corners of every annotated plate and size its straightened crop, negative coordinates being 0."""
+    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    return (
+        parse_marks(marks)
+        .select("mark_id", F.inline("plates"))
+        .withColumn("outline", clip_negative("outline"))
+        .withColumn("quad", order_corners(F.col("outline")))
+        .select("mark_id", "plate_no", *_corners_and_crop_size(F.col("quad")))
+    )
 
 
-def detection_crop_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name, order the corners of, and size the straightened crop of every confident detection."""
-    return detections.crop_geometry(_detections(spark, data_dir))
+def detection_crop_geometry(spark: SparkSession, data_dir: str, threshold: float = CONFIDENT_SCORE) -> DataFrame:
+    """Name, order the corners of, and size the straightened crop of every confident detection.
+
+    The box stands in for an outline that is missing or damaged.
+    """
+    score, box = F.col("score"), F.array("x_min", "y_min", "x_max", "y_max")
+    xs, ys = ([F.col(f"{axis}_{end}").try_cast("int").alias(axis) for end in ("min", "max")] for axis in "xy")
+    box_outline = F.array(*(F.struct(x, y) for y in ys for x in xs))
+    return (
+        spark.read.schema(PLATE_DETECTIONS)
+        .parquet(f"{data_dir}/plate_detections.parquet")
+        .where((score > threshold) & (score < math.inf) & all_finite(box, 4))
+        .withColumn("outline", _as_outline(F.col("corners")))
+        .select(
+            "det_id",
+            F.when(F.col("label_no") == PLATE_LABEL, "plate").alias("label_name"),
+            F.col("outline").isNull().alias("from_box"),
+            F.coalesce("outline", box_outline).alias("outline"),
+        )
+        .distinct()
+        .withColumn("quad", order_corners(F.col("outline"), tie_order=(0, 2, 1, 3)))
+        .select("det_id", "label_name", "from_box", *_corners_and_crop_size(F.col("quad")))
+    )
 
 
-def detection_threshold_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep confident boxes and those just under the threshold, and lower it for photos that would have no box."""
-    return detections.keep_with_fallback(_detections(spark, data_dir))
+def detection_threshold_fallback(
+    spark: SparkSession,
+    data_dir: str,
+    confident: float = CONFIDENT_SCORE,
+    near: float = NEAR_SCORE,
+    fallback: float = FALLBACK_SCORE,
+) -> DataFrame:
+    """Keep confident boxes and the near misses beside them, and weaker boxes in photos that would else have none."""
+    score = F.col("score")
+    candidates = (
+        spark.read.schema(PLATE_DETECTIONS)
+        .parquet(f"{data_dir}/plate_detections.parquet")
+        .where((score > min(confident, near, fallback)) & (score < math.inf))
+        .select("det_id", "file_path", "score")
+    )
+    sure_photos = candidates.where(score > confident).select("file_path", F.lit(True).alias("is_sure")).distinct()
+    reason = (
+        F.when(score > confident, "confident")
+        .when(F.col("is_sure").isNotNull() & (score > near), "near")
+        .when(F.col("is_sure").isNull() & (score > fallback), "fallback")
+    )
+    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    return (
+        candidates.distinct()
+        .join(sure_photos.hint("rebalance"), "file_path", "left")
+        .select("det_id", "file_path", "score", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
 
 
 def detection_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many test photos end up with no box, one or several at each score threshold."""
-    return detections.threshold_sweep(_detections(spark, data_dir), _test_photos(spark, data_dir), SWEEP_PERCENTS)
+    """How many test photos end up with no box, one or several at each score threshold. One pass serves all."""
+    detections = spark.read.schema(PLATE_DETECTIONS).parquet(f"{data_dir}/plate_detections.parquet")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    score, is_test_photo = F.col("score"), F.col("file_path").startswith(TEST_FOLDER)
+
+    box_counts = (
+        detections.where(is_test_photo & (score > min(SWEEP_PERCENTS) / 100) & (score < math.inf))
+        .select("det_id", "file_path", "score")
+        .distinct()
+        .groupBy("file_path")
+        .agg(*(F.count_if(score > percent / 100).alias(f"above_{percent}") for percent in SWEEP_PERCENTS))
+    )
+    tallies = []
+    for percent in SWEEP_PERCENTS:
+        n_boxes = F.coalesce(f"above_{percent}", F.lit(0))
+        tallies.append(
+            F.struct(
+                F.lit(percent).alias("threshold_pct"),
+                F.coalesce(F.sum(n_boxes), F.lit(0)).alias("n_boxes"),
+                F.count_if(n_boxes == 0).alias("photos_none"),
+                F.count_if(n_boxes == 1).alias("photos_one"),
+                F.count_if(n_boxes > 1).alias("photos_many"),
+            )
+        )
+    return (
+        images.where(is_test_photo & (F.col("width") > 0))
+        .join(box_counts, "file_path", "left")
+        .agg(F.array(*tallies).alias("tallies"))
+        .select(F.inline("tallies"))
+    )
+
+
+def points_in_plates(points: DataFrame, plates: DataFrame) -> DataFrame:
+    """Join rows with ``x, y`` to the rows of the same ``file_path`` whose ``outline`` contains the point.
+
+    A photo's points are not paired with all its outlines. Each outline is filed under the few cells that it touches in
+    the finest grid that suits its size. A point looks in its own cell of every grid, so it meets only nearby outlines
+    and each of them once.
+    """
+    left, top, right, bottom = (F.get("box", slot).cast("bigint") for slot in range(4))
+    extent, side, (fine, coarse, whole) = F.greatest(right - left, bottom - top), F.col("side"), _GRID_SIDES
+    grid = F.when(extent < fine * _MAX_CELLS_ACROSS, fine).when(extent < coarse * _MAX_CELLS_ACROSS, coarse)
+    filed = (
+        plates.withColumns({"box": _bounding_box(F.col("outline")), "edges": _edges(F.col("outline"))})
+        .withColumn("side", grid.otherwise(whole))
+        .withColumn("cell_x", F.explode(F.sequence(F.floor(left / side), F.floor(right / side))))
+        .withColumn("cell_y", F.explode(F.sequence(F.floor(top / side), F.floor(bottom / side))))
+    )
+
+    x, y = F.col("x"), F.col("y")
+
+    # Products are compared instead of dividing, so points on an edge fall exactly.
+    def crosses_to_the_right(edge: Column) -> Column:
+        spans_row = (edge["top"] <= y) & (y < edge["bottom"])
+        return spans_row & ((y - edge["top"]) * edge["dx"] > (x - edge["x"]) * (edge["bottom"] - edge["top"]))
+
+    return (
+        points.withColumn("side", F.explode(F.lit(list(_GRID_SIDES))))
+        .withColumns({"cell_x": F.floor(x / side), "cell_y": F.floor(y / side)})
+        .join(filed, ["file_path", "side", "cell_x", "cell_y"])
+        .where(F.array_size(F.filter("edges", crosses_to_the_right)) % 2 == 1)
+        .drop("side", "cell_x", "cell_y", "box", "edges")
+    )
 
 
 def detections_in_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match detections to the annotated plates whose outline contains the centre of their box."""
-    centres = detections.box_centres(_detections(spark, data_dir))
-    matches = points_in_outlines(centres, one_row_per_plate(_records(spark, data_dir)), ["file_path"])
-    return matches.select("det_id", "mark_id", "plate_no", "file_path")
+    centres = (
+        spark.read.schema(PLATE_DETECTIONS)
+        .parquet(f"{data_dir}/plate_detections.parquet")
+        .where(all_finite(F.array("x_min", "y_min", "x_max", "y_max"), 4))
+        .withColumn("x", (F.col("x_min").cast("double") + F.col("x_max")) / 2)
+        .withColumn("y", (F.col("y_min").cast("double") + F.col("y_max")) / 2)
+        .select("det_id", "file_path", "x", "y")
+        .distinct()
+    )
+    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    plates = parse_marks(marks).select("mark_id", "file_path", F.inline("plates"))
+    return points_in_plates(centres, plates).select("det_id", "mark_id", "plate_no", "file_path")
+
+
+def collapse_classes(classes: Column | str, alphabet: str) -> Column:
+    """The text that a sequence of classes spells once repeats of the previous step, and then blanks, are dropped."""
+
+    def extend(read: Column, label: Column) -> Column:
+        char = F.when((label > 0) & (label != read["last"]), F.substr(F.lit(alphabet), label, F.lit(1)))
+        return F.struct(F.concat_ws("", read["text"], char).alias("text"), label.alias("last"))
+
+    return F.aggregate(classes, F.struct(F.lit("").alias("text"), F.lit(0).alias("last")), extend)["text"]
+
+
+def with_decoded_texts(detections: DataFrame, alphabet: str) -> DataFrame:
+    """Add what the box crop, the straightened crop and their summed logits read: ``box_text, quad_text, sum_text``.
+
+    This is best-path decoding (Graves et al., "Connectionist Temporal Classification", 2006), with the lowest class
+    winning ties. Logits are usable if they have 20 steps with a finite score for every class; else the text is null.
+    """
+
+    def if_usable(logits: str) -> Column:
+        is_complete = F.forall(logits, lambda step: all_finite(step, len(alphabet) + 1))
+        return F.when((F.array_size(logits) == N_STEPS) & is_complete, F.col(logits))
+
+    def best_class(step: Column) -> Column:
+        return F.array_position(step, F.array_max(step)).cast("int") - 1
+
+    # A class that leads in both crops leads in their sum, so most steps need no addition.
+    def best_class_of_sum(box_step: Column, quad_step: Column) -> Column:
+        summed = F.zip_with(box_step, quad_step, lambda a, b: a.cast("double") + b)
+        leader = best_class(box_step)
+        return F.when(leader == best_class(quad_step), leader).otherwise(F.transform(F.array(summed), best_class)[0])
+
+    usable = F.struct(if_usable("logits_box").alias("box_steps"), if_usable("logits_quad").alias("quad_steps"))
+    texts = {
+        "box_text": collapse_classes(F.transform("box_steps", best_class), alphabet),
+        "quad_text": collapse_classes(F.transform("quad_steps", best_class), alphabet),
+        "sum_text": collapse_classes(F.zip_with("box_steps", "quad_steps", best_class_of_sum), alphabet),
+    }
+    return detections.select("*", F.inline(F.array(usable))).withColumns(texts).drop("box_steps", "quad_steps")
 
 
 def ctc_decode_crops(spark: SparkSession, data_dir: str, alphabet_file: str | None = None) -> DataFrame:
     """Decode every detection per crop and summed, to see what the ensemble changes."""
-    return detections.decode_crops(_detections(spark, data_dir), read_alphabet(spark, alphabet_file))
+    detections = spark.read.schema(PLATE_DETECTIONS).parquet(f"{data_dir}/plate_detections.parquet")
+    decoded = with_decoded_texts(detections, read_alphabet(spark, alphabet_file))
+    return decoded.select("det_id", "box_text", "quad_text", "sum_text").distinct()
+
+
+def photo_readings(detections: DataFrame, alphabet: str, photos: DataFrame | None = None) -> DataFrame:
+    """``file_path, plates, n_plates``: the texts of each photo's confident detections from left to right.
+
+    Both crops' logits are summed, or the only usable ones are taken. Any further ``photos`` get ''. A photo's texts are
+    its result row, so they are the least that can be gathered in one place. Works on streams too.
+    """
+    score, x_min = F.col("score"), F.col("x_min")
+    confident = detections.where((score > CONFIDENT_SCORE) & (score < math.inf) & (F.abs(x_min) < math.inf))
+    texts = (
+        with_decoded_texts(confident, alphabet)
+        .select("file_path", "x_min", "det_id", F.coalesce("sum_text", "box_text", "quad_text").alias("text"))
+        .withColumn("text", F.explode(F.array("text")))
+        .where(F.col("text").isNotNull())
+        .select("file_path", F.struct((x_min - x_min % 1).alias("left_edge"), "det_id", "text").alias("placed"))
+    )
+    if photos is not None:
+        texts = texts.unionByName(photos.select("file_path"), allowMissingColumns=True)
+    return (
+        texts.groupBy("file_path")
+        .agg(F.sort_array(F.collect_set("placed")).alias("placed"))
+        .select("file_path", F.concat_ws(" ", "placed.text").alias("plates"), F.array_size("placed").alias("n_plates"))
+    )
 
 
 def plate_reading(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, alphabet_file: str | None = None
 ) -> DataFrame:
-    """Read and write the plates of every detected or test photo, from left to right."""
-    found = _detections(spark, data_dir)
-    photos = found.select("file_path").unionByName(_test_photos(spark, data_dir))
-    readings = detections.photo_readings(detections.placed_texts(found, read_alphabet(spark, alphabet_file)), photos)
-    named = readings.select("file_path", path_from("file_path", "test/").alias("file_name"), "plates", "n_plates")
-    return save_table(named, f"{run_folder(spark, 'readings', out_dir)}/readings")
+    """Read and write the plates of every detected or test photo, from left to right.
+
+    ``file_name`` is the path from its first 'test/' on, or all of it without one.
+    """
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/readings-{uuid4().hex}"
+    detections = spark.read.schema(PLATE_DETECTIONS).parquet(f"{data_dir}/plate_detections.parquet")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    test_photos = images.where(F.col("file_path").startswith(TEST_FOLDER) & (F.col("width") > 0))
+    photos = detections.select("file_path").unionByName(test_photos.select("file_path"))
+
+    file_name = F.substr("file_path", F.greatest(F.instr("file_path", "test/"), F.lit(1)))
+    readings = photo_readings(detections, read_alphabet(spark, alphabet_file), photos).select(
+        "file_path", file_name.alias("file_name"), "plates", "n_plates"
+    )
+    readings.write.parquet(f"{out_dir}/readings")
+    return spark.read.schema(readings.schema).parquet(f"{out_dir}/readings")
 
 
 def plate_reading_errors(spark: SparkSession, data_dir: str, alphabet_file: str | None = None) -> DataFrame:
-    """Compare readings with the annotations and tell for each photo whether the detector or the reader erred."""
-    found = _detections(spark, data_dir)
-    readings = detections.photo_readings(detections.placed_texts(found, read_alphabet(spark, alphabet_file)), found)
-    return detections.reading_errors(plates.true_readings(_records(spark, data_dir)), readings)
+    """Compare each photo's reading with its newest annotation and tell who erred.
+
+    It was the detector if the number of plates is wrong, and the reader if only the text is.
+    """
+    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    detections = spark.read.schema(PLATE_DETECTIONS).parquet(f"{data_dir}/plate_detections.parquet")
+
+    def placed(plate: Column) -> Column:
+        return F.struct(F.array_min(plate["outline"]["x"]), plate["plate_no"], plate["text"].alias("text"))
+
+    left_to_right = F.sort_array(F.transform(F.filter("plates", lambda plate: plate["text"].isNotNull()), placed))
+    truths = (
+        parse_marks(marks)
+        .where(F.col("status") == "ok")
+        .groupBy("file_path")
+        .agg(F.max_by(left_to_right["text"], "mark_id").alias("texts"))
+        .select("file_path", F.concat_ws(" ", "texts").alias("truth"), F.array_size("texts").alias("n_true"))
+    )
+    readings = photo_readings(detections, read_alphabet(spark, alphabet_file), detections)
+    verdict = (
+        F.when(F.col("n_true") != F.col("n_read"), "detector")
+        .when(F.col("truth") == F.col("reading"), "correct")
+        .otherwise("reader")
+    )
+    compared = truths.join(readings.withColumnsRenamed({"plates": "reading", "n_plates": "n_read"}), "file_path")
+    return compared.withColumns({"verdict": verdict, "edits": F.levenshtein("truth", "reading")})
 
 
 def plate_format_check(spark: SparkSession, data_dir: str, alphabet_file: str | None = None) -> DataFrame:
-    """Flag annotated and read plates that break the letter and digit format."""
-    annotated = one_row_per_plate(_records(spark, data_dir)).selectExpr(
-        "'mark' AS origin", "mark_id AS item_id", "plate_no", "text AS plate_text"
+    """Flag annotated and read plates that break the letter and digit format.
+
+    ``shape`` has L for each of A to Z, D for each ASCII digit, and ? for any other code point.
+    """
+    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    annotated = (
+        parse_marks(marks)
+        .select(F.lit("mark").alias("origin"), F.col("mark_id").alias("item_id"), F.inline("plates"))
+        .select("origin", "item_id", "plate_no", F.col("text").alias("plate_text"))
+    )
+    detections = spark.read.schema(PLATE_DETECTIONS).parquet(f"{data_dir}/plate_detections.parquet")
+    read = (
+        with_decoded_texts(detections, read_alphabet(spark, alphabet_file))
+        .select(F.col("det_id").alias("item_id"), F.explode(F.array("sum_text")).alias("plate_text"))
+        .distinct()
+        .withColumns({"origin": F.lit("read"), "plate_no": F.lit(0)})
     )
-    read = detections.summed_texts(_detections(spark, data_dir), read_alphabet(spark, alphabet_file)).selectExpr(
-        "'read' AS origin", "det_id AS item_id", "0 AS plate_no", "sum_text AS plate_text"
+    known = F.regexp_replace("plate_text", "[^A-Z0-9]", "?")
+    return (
+        annotated.unionByName(read)
+        .where(F.col("plate_text").isNotNull())
+        .withColumn("shape", F.regexp_replace(F.regexp_replace(known, "[A-Z]", "L"), "[0-9]", "D"))
+        .withColumn("format_ok", F.col("shape").isin(*PLATE_SHAPES))
     )
-    return plates.check_format(annotated.where("plate_text IS NOT NULL").unionByName(read))

@@ -1,28 +1,278 @@
-"""Regression jobs over ``feature_vectors``.
+"""Linear regression by full-batch gradient descent: a Spark ML estimator, and jobs over ``feature_vectors``.
 
-All of them train on the rows with 32 finite features and a finite response, by 101 full-batch gradient updates of
-step 0.01 from zero weights.
+The jobs train on the rows with 32 finite features and a finite response, by 101 updates of step 0.01 from zero.
+
+A training row is the array ``[features..., 1, label]``. The mean gradient depends on the rows only through their
+second moments, so one pass over the table serves every update.
 """
 
+import math
+from collections import deque
+from collections.abc import Callable, Iterator
+from typing import Self
+from uuid import uuid4
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import all_finite, is_finite
-from fitloom.operators.descent import ADDITIVE, BROADCAST
-from fitloom.operators.frames import small_table
-from fitloom.operators.metrics import mean_absolute_error, mean_squared_error
-from fitloom.operators.regression import GradientRegression, GradientRegressionModel
-from fitloom.operators.sampling import split_name
-from fitloom.sources.tables import read_table
-from fitloom.storage import checkpoint, run_folder
+from fitloom.functions.arrays import all_finite, sum_batches, to_lists, to_matrix
+from fitloom.operators.estimators import SAVED_STAGE, VECTOR, VectorStage
+from fitloom.operators.ordering import positional_split
+from fitloom.sources.schemas import FEATURE_VECTORS
+from fitloom.storage import ensure_checkpoint_dir, latest_version, next_version
 
 N_FEATURES = 32
+STEP_SIZE = 0.01
+N_UPDATES = 101
 SCORER_NAME = "predict_response"
+ADDITIVE, BROADCAST = "additive", "broadcast"
+
+_ONES_SLOT = -2
+# The JVM does not compile methods over 8,000 bytes, which is about a hundred written-out terms of a dot product.
+_MAX_WRITTEN_OUT_WIDTH = 64
+
+
+def _error_coefficients(parameters: np.ndarray, intercept_form: str = ADDITIVE) -> np.ndarray:
+    """The vectors whose dot product with a training row is its prediction error.
+
+    ``parameters`` holds the weights and then the intercept along its last axis. An additive intercept is added to
+    the dot product; a broadcast one is added to every weight.
+    """
+    weights, intercept = parameters[..., :-1], parameters[..., -1:]
+    if intercept_form == BROADCAST:
+        weights, intercept = weights + intercept, np.zeros_like(intercept)
+    elif intercept_form != ADDITIVE:
+        raise ValueError(f"the intercept form must be {ADDITIVE!r} or {BROADCAST!r}, not {intercept_form!r}")
+    return np.concatenate([weights, intercept, -np.ones_like(intercept)], axis=-1)
+
+
+def _descend(
+    mean_row_times_error: Callable[[np.ndarray], np.ndarray],
+    parameters: np.ndarray,
+    step_size: float,
+    n_updates: int,
+    intercept_form: str = ADDITIVE,
+) -> Iterator[np.ndarray]:
+    """Yield the parameters before the first update and after each one."""
+    yield parameters
+    for _ in range(n_updates):
+        with np.errstate(over="ignore", invalid="ignore"):
+            gradient = mean_row_times_error(_error_coefficients(parameters, intercept_form))[..., :-1]
+            parameters = parameters - step_size * gradient
+        yield parameters
+
+
+def _means_and_scales(rows: DataFrame, row_width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and population deviation of every feature and of the label; a constant one is divided by 1.
+
+    A slot is constant when its extremes are equal. Its computed deviation may be rounding noise rather than zero, and
+    dividing by that would turn the noise into values near ±1.
+    """
+    slots = (
+        rows.select(F.posexplode("row").alias("slot", "value"))
+        .groupBy("slot")
+        .agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
+    )
+    means, scales = np.zeros(row_width), np.ones(row_width)
+    for slot, lowest, highest, mean, deviation in slots.collect():
+        means[slot], scales[slot] = (lowest, 1.0) if lowest == highest else (mean, deviation)
+    means[_ONES_SLOT] = 0.0
+    return means, scales
+
+
+class _RegressionParams(VectorStage):
+    labelCol = Param(
+        Params._dummy(), "labelCol", "label column; if unset, each vector's last entry", TypeConverters.toString
+    )
+    stepSize = Param(Params._dummy(), "stepSize", "factor on the mean gradient", TypeConverters.toFloat)
+    numUpdates = Param(Params._dummy(), "numUpdates", "number of gradient updates", TypeConverters.toInt)
+    seed = Param(Params._dummy(), "seed", "if set, start from uniform draws in [0, 1), not zeros", TypeConverters.toInt)
+    initialParameters = Param(
+        Params._dummy(), "initialParameters", "starting weights followed by the intercept", TypeConverters.toListFloat
+    )
+    interceptForm = Param(
+        Params._dummy(), "interceptForm", "'additive' for x·w + b, 'broadcast' for x·(w + b)", TypeConverters.toString
+    )
+    standardization = Param(
+        Params._dummy(),
+        "standardization",
+        "descend on standardised features and label; the model is in the original units",
+        TypeConverters.toBoolean,
+    )
+    maxMomentFeatures = Param(
+        Params._dummy(),
+        "maxMomentFeatures",
+        "widest input that is fitted in one pass; a wider one takes a pass per update",
+        TypeConverters.toInt,
+    )
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._setDefault(
+            outputCol="prediction",
+            stepSize=STEP_SIZE,
+            numUpdates=N_UPDATES,
+            interceptForm=ADDITIVE,
+            standardization=False,
+            maxMomentFeatures=2048,
+        )
+
+
+class GradientRegression(Estimator, _RegressionParams):
+    """Fits ``label ≈ features · weights + intercept`` by a fixed number of full-batch gradient updates.
+
+    Rows without exactly ``numFeatures`` finite features and a finite label take no part. A broadcast intercept ends
+    up inside the model's weights.
+    """
+
+    def __init__(self, **params) -> None:
+        super().__init__()
+        self._set(**params)
+
+    def setLabelCol(self, value: str) -> Self:
+        return self._set(labelCol=value)
+
+    def _fit(self, dataset: DataFrame) -> "GradientRegressionModel":
+        self._check_output(dataset, "double")
+        path, n_rows = self._path(*self._training_rows(dataset))
+        model = self._copyValues(GradientRegressionModel())
+        if n_rows:
+            *weights, intercept, _ = path[-1].tolist()
+            model.setParams(weights=weights, intercept=intercept, numRows=n_rows)
+        return model
+
+    def lossCurve(self, dataset: DataFrame) -> DataFrame:
+        """The training error after 0, 1, ... updates: ``updates, mse, mae``. One pass to descend, one to measure."""
+        rows, width = self._training_rows(dataset)
+        path, _ = self._path(rows, width)
+
+        def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                errors = np.abs(path @ to_matrix(batch["row"], width + 2).T)
+                yield pa.record_batch(
+                    {
+                        "updates": np.arange(len(errors), dtype=np.int32),
+                        "squared": np.square(errors).sum(axis=1),
+                        "absolute": errors.sum(axis=1),
+                        "n": np.full(len(errors), batch.num_rows),
+                    }
+                )
+
+        return (
+            rows.mapInArrow(error_sums, "updates int, squared double, absolute double, n bigint")
+            .groupBy("updates")
+            .agg((F.sum("squared") / F.sum("n")).alias("mse"), (F.sum("absolute") / F.sum("n")).alias("mae"))
+        )
 
+    def _training_rows(self, dataset: DataFrame) -> tuple[DataFrame, int]:
+        """The usable rows as the column ``row``, and the number of features."""
+        vector = F.col(VECTOR)
+        if self.isDefined(self.labelCol):
+            features, label = vector, dataset[self.getOrDefault(self.labelCol)].cast("double")
+        else:
+            features = F.slice(vector, 1, F.greatest(F.array_size(vector) - 1, F.lit(0)))
+            label = F.try_element_at(vector, F.lit(-1))
+        labelled = self._with_vector(dataset).select(features.alias(VECTOR), label.alias("label"))
+        width = self._width(labelled)
+        usable = labelled.where((F.abs("label") < math.inf) & all_finite(vector, width))
+        return usable.select(F.concat(vector, F.array(F.lit(1.0), "label")).alias("row")), width
 
-def response_regression() -> GradientRegression:
-    """The estimator that predicts ``response`` from ``features``."""
-    return GradientRegression(inputCol="features", labelCol="response", numFeatures=N_FEATURES)
+    def _start(self, width: int) -> np.ndarray:
+        if self.isDefined(self.initialParameters):
+            start = np.array(self.getOrDefault(self.initialParameters))
+            if len(start) != width + 1:
+                raise ValueError(f"initialParameters needs {width + 1} entries, not {len(start)}")
+            return start
+        if self.isDefined(self.seed):
+            return np.random.default_rng(self.getOrDefault(self.seed)).random(width + 1)
+        return np.zeros(width + 1)
+
+    def _path(self, rows: DataFrame, width: int) -> tuple[np.ndarray, int]:
+        """The error coefficients after 0, 1, ... updates, in the units of the input, and the number of rows."""
+        row_width, form = width + 2, self.getOrDefault(self.interceptForm)
+        settings = self._start(width), self.getOrDefault(self.stepSize), self.getOrDefault(self.numUpdates), form
+        means, scales = np.zeros(row_width), np.ones(row_width)
+        if self.getOrDefault(self.standardization):
+            means, scales = _means_and_scales(rows, row_width)
+
+        def products(batch: pa.RecordBatch, coefficients: np.ndarray | None = None) -> np.ndarray:
+            matrix = (to_matrix(batch["row"], row_width) - means) / scales
+            return matrix.T @ (matrix if coefficients is None else matrix @ coefficients)
+
+        if width <= self.getOrDefault(self.maxMomentFeatures):
+            sums = sum_batches(rows, products)
+            sums = np.zeros((row_width, row_width)) if sums is None else sums.reshape(row_width, row_width)
+            n_rows = int(sums[_ONES_SLOT, _ONES_SLOT])
+            steps = list(_descend((sums / max(n_rows, 1)).dot, *settings))
+        else:
+
+            def one_pass(coefficients: np.ndarray) -> np.ndarray:
+                return sum_batches(rows, lambda batch: products(batch, coefficients)) / n_rows
+
+            try:
+                n_rows = rows.persist().count()
+                steps = list(_descend(one_pass if n_rows else np.zeros_like, *settings))
+            finally:
+                rows.unpersist()
+
+        path = _error_coefficients(np.array(steps), form)
+        if self.getOrDefault(self.standardization):
+            path = path / scales * scales[-1]
+            path[:, _ONES_SLOT] -= path @ means
+        return path, n_rows
+
+
+class GradientRegressionModel(Model, _RegressionParams):
+    """Scores with a native expression. Unusable vectors score null, as does everything if no row was trained on."""
+
+    weights = Param(Params._dummy(), "weights", "fitted weight of each feature", TypeConverters.toListFloat)
+    intercept = Param(Params._dummy(), "intercept", "fitted intercept", TypeConverters.toFloat)
+    numRows = Param(Params._dummy(), "numRows", "number of training rows", TypeConverters.toInt)
+
+    def __init__(self, **params) -> None:
+        super().__init__()
+        self._setDefault(weights=[], intercept=0.0, numRows=0)
+        self._set(**params)
+
+    def getWeights(self) -> list[float]:
+        return self.getOrDefault(self.weights)
+
+    def getIntercept(self) -> float:
+        return self.getOrDefault(self.intercept)
+
+    def getNumRows(self) -> int:
+        return self.getOrDefault(self.numRows)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        self._check_output(dataset, "double")
+        vector, weights = F.col(VECTOR), self.getWeights()
+        if not weights:
+            dot = F.lit(None).cast("double")
+        elif len(weights) <= _MAX_WRITTEN_OUT_WIDTH:
+            dot = sum(F.get(vector, slot) * weight for slot, weight in enumerate(weights))
+        else:
+            terms = F.zip_with(vector, F.lit(weights), lambda entry, weight: entry * weight)
+            dot = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        score = F.when(all_finite(vector, len(weights)), dot + self.getIntercept())
+        return self._with_vector(dataset).withColumn(self.getOutputCol(), score).drop(VECTOR)
+
+    def register(self, spark: SparkSession, name: str | None = None) -> str:
+        """Offer the scorer to SQL as a function of one ``array<double>`` and return its name. Spark inlines it."""
+        name = name or f"{self.uid}_score"
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} is not a valid function name")
+        weights = [f"double('{weight!r}')" for weight in self.getWeights()] or ["double(NULL)"]
+        spark.sql(f"""
+            CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(features ARRAY<DOUBLE>) RETURNS DOUBLE
+            RETURN CASE WHEN size(features) = {len(weights)} AND forall(features, x -> abs(x) < double('inf')) THEN
+                aggregate(zip_with(features, array({", ".join(weights)}), (x, w) -> x * w), 0D, (a, b) -> a + b)
+                + double('{self.getIntercept()!r}')
+            END""")
+        return name
 
 
 def linreg_train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,59 +281,133 @@ def linreg_train_and_score(spark: SparkSession, data_dir: str, out_dir: str | No
     Each run saves a new version of the model, which replaces the earlier ones for whoever loads the latest. The
     scorer is also registered as the SQL function ``predict_response``.
     """
-    vectors = read_table(spark, data_dir, "feature_vectors")
-    models = f"{run_folder(spark, 'regression', out_dir)}/model"
-    response_regression().fit(vectors).saveLatest(models)
-    model = GradientRegressionModel.loadLatest(models)
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/regression-{uuid4().hex}"
+    vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
+
+    fitted = GradientRegression(labelCol="response", numFeatures=N_FEATURES).fit(vectors)
+    fitted.save(next_version(spark, f"{out_dir}/model"))
+
+    model = GradientRegressionModel.load(latest_version(spark, f"{out_dir}/model", SAVED_STAGE))
     model.register(spark, SCORER_NAME)
-    return model.transform(vectors.where("response IS NULL")).select("vec_id", "prediction")
+    return model.transform(vectors.where(F.col("response").isNull())).select("vec_id", "prediction")
 
 
 def linreg_fit_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The weights, then the intercept, from a reloaded estimator fitted on vectors that carry their label last."""
-    estimators = f"{run_folder(spark, 'regression', out_dir)}/estimator"
-    GradientRegression(inputCol="labelled", numFeatures=N_FEATURES).saveLatest(estimators)
-    labelled = read_table(spark, data_dir, "feature_vectors").selectExpr("concat(features, array(response)) labelled")
-    model = GradientRegression.loadLatest(estimators).fit(labelled)
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/regression-{uuid4().hex}"
+    estimator_path = next_version(spark, f"{out_dir}/estimator")
+    GradientRegression(inputCol="labelled", numFeatures=N_FEATURES).save(estimator_path)
+
+    vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
+    labelled = vectors.select(F.array_append("features", F.col("response")).alias("labelled"))
+    model = GradientRegression.load(estimator_path).fit(labelled)
+
     parameters = [*model.getWeights(), model.getIntercept()] if model.getNumRows() else []
-    rows = [{"slot": slot, "weight": weight, "n_rows": model.getNumRows()} for slot, weight in enumerate(parameters)]
-    return small_table(spark, rows, "slot: int, weight: double, n_rows: bigint")
+    slots = F.posexplode(F.lit(parameters).cast("array<double>")).alias("slot", "weight")
+    return spark.range(1, numPartitions=1).select(slots, F.lit(model.getNumRows()).cast("bigint").alias("n_rows"))
 
 
 def linreg_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training error before the first update and after each one, to see how the descent converges."""
-    return response_regression().lossCurve(read_table(spark, data_dir, "feature_vectors"))
+    vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
+    return GradientRegression(labelCol="response", numFeatures=N_FEATURES).lossCurve(vectors)
 
 
 def linreg_intercept_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare convergence with the intercept added to the dot product and with it added to every weight."""
-    vectors = read_table(spark, data_dir, "feature_vectors")
+    vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
     additive, broadcast = (
-        response_regression().setParams(interceptForm=form).lossCurve(vectors).selectExpr(f"'{form}' AS form", "*")
+        GradientRegression(labelCol="response", numFeatures=N_FEATURES, interceptForm=form)
+        .lossCurve(vectors)
+        .select(F.lit(form).alias("form"), "updates", "mse", "mae")
         for form in (ADDITIVE, BROADCAST)
     )
-    return additive.union(broadcast)
+    return additive.unionByName(broadcast)
 
 
 def linreg_scaled_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation error of a fit on standardised data, split 80/20 in the order of ``vec_id``."""
-    usable = read_table(spark, data_dir, "feature_vectors").where(
-        is_finite("response") & all_finite("features", N_FEATURES)
-    )
-    rows = usable.withColumn("split_name", split_name(checkpoint(usable.select("vec_id")), "vec_id"))
-    model = response_regression().setParams(standardization=True).fit(rows.where("split_name = 'train'"))
+    ensure_checkpoint_dir(spark)
+    vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
+    usable = vectors.where((F.abs("response") < math.inf) & all_finite(F.col("features"), N_FEATURES))
+    # The split takes a few passes, which need not read the features again.
+    rows = usable.withColumn("split_name", positional_split(usable.select("vec_id").checkpoint(), "vec_id"))
+
+    estimator = GradientRegression(labelCol="response", numFeatures=N_FEATURES, standardization=True)
+    model = estimator.fit(rows.where(F.col("split_name") == "train"))
+
+    error = F.col("prediction") - F.col("response")
     return (
-        model.transform(rows if model.getNumRows() else rows.limit(0))
+        model.transform(rows)
         .groupBy("split_name")
-        .agg(
-            F.count("*").alias("n_rows"),
-            mean_squared_error("response", "prediction").alias("mse"),
-            mean_absolute_error("response", "prediction").alias("mae"),
-        )
+        .agg(F.count("*").alias("n_rows"), F.avg(error * error).alias("mse"), F.avg(F.abs(error)).alias("mae"))
+        .where(F.col("mse").isNotNull())
     )
 
 
-def linreg_fit_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One regression per collection: its weights and intercept by slot, its size and its training error."""
-    fits = response_regression().fitGroups(read_table(spark, data_dir, "feature_vectors"), "dataset_id")
-    return fits.selectExpr("dataset_id", "posexplode(parameters) AS (slot, weight)", "n_rows", "mse")
+def linreg_fit_per_dataset(
+    spark: SparkSession, data_dir: str, step_size: float = STEP_SIZE, n_updates: int = N_UPDATES
+) -> DataFrame:
+    """One regression per collection: its weights and intercept by slot, its size and its training error.
+
+    Before the shuffle each task replaces the rows of its large collections by their triangular QR factor, which has
+    the same moments in 34 rows. A huge collection therefore shrinks to a few rows per task, while a small one, whose
+    matrix of moments would outweigh its rows, travels as it is.
+    """
+    row_width = N_FEATURES + 2
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors: dict[int, np.ndarray] = {}
+        for unsorted in batches:
+            batch = unsorted.sort_by("dataset_id")
+            rows = to_matrix(batch["row"], row_width)
+            ids, starts, sizes = np.unique(batch["dataset_id"], return_index=True, return_counts=True)
+            is_large = sizes > row_width
+            for dataset_id, start, size in zip(ids[is_large], starts[is_large], sizes[is_large]):
+                stacked = np.vstack([factors.get(dataset_id, rows[:0]), rows[start : start + size]])
+                factors[dataset_id] = np.linalg.qr(stacked, mode="r")
+            yield batch.filter(np.repeat(~is_large, sizes))
+        if factors:
+            ids, rows = np.repeat(list(factors), row_width), np.vstack(list(factors.values()))
+            yield pa.record_batch({"dataset_id": ids, "row": to_lists(rows)})
+
+    def fit_together(products: dict[int, np.ndarray]) -> pa.RecordBatch:
+        sums = np.stack(list(products.values()))
+        n_rows = np.rint(sums[:, _ONES_SLOT, _ONES_SLOT]).astype(np.int64)
+        moments = sums / n_rows[:, None, None]
+
+        def mean_row_times_error(coefficients: np.ndarray) -> np.ndarray:
+            return (moments @ coefficients[..., None])[..., 0]
+
+        steps = _descend(mean_row_times_error, np.zeros((len(sums), N_FEATURES + 1)), step_size, n_updates)
+        parameters = deque(steps, maxlen=1).pop()
+        coefficients = _error_coefficients(parameters)
+        mse = np.maximum((coefficients * mean_row_times_error(coefficients)).sum(axis=1), 0.0)
+        return pa.record_batch(
+            {"dataset_id": list(products), "parameters": to_lists(parameters), "n_rows": n_rows, "mse": mse}
+        )
+
+    def fit_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products: dict[int, np.ndarray] = {}
+        for batch in batches:
+            ids, starts = np.unique(batch["dataset_id"], return_index=True)
+            for dataset_id, rows in zip(ids, np.split(to_matrix(batch["row"], row_width), starts[1:])):
+                products[dataset_id] = products.get(dataset_id, 0.0) + rows.T @ rows
+            unfinished = dict([products.popitem()])
+            if products:
+                yield fit_together(products)
+            products = unfinished
+        if products:
+            yield fit_together(products)
+
+    return (
+        spark.read.schema(FEATURE_VECTORS)
+        .parquet(f"{data_dir}/feature_vectors.parquet")
+        .where((F.abs("response") < math.inf) & all_finite(F.col("features"), N_FEATURES))
+        .select("dataset_id", F.concat("features", F.array(F.lit(1.0), "response")).alias("row"))
+        .mapInArrow(condense, "dataset_id bigint, row array<double>")
+        .repartition("dataset_id")
+        .sortWithinPartitions("dataset_id")
+        .mapInArrow(fit_sorted, "dataset_id bigint, parameters array<double>, n_rows bigint, mse double")
+        .select("dataset_id", F.posexplode("parameters").alias("slot", "weight"), "n_rows", "mse")
+    )

@@ -1,24 +1,92 @@
-"""Jobs over ``search_rollouts``, the simulations of tree searches."""
+"""Statistics of Monte Carlo tree searches from ``search_rollouts``, their logged simulations.
 
-from pyspark.sql import DataFrame, SparkSession
+A rollout visits every prefix of its ``cells``. A node's ``q`` sums outcomes from the side of the player to move there,
+so the sign flips at every level, and a parent prefers the child with the lowest mean. Rollouts are shuffled by search
+before they are expanded into visits, except those of a search too large for a task, whose visits are pre-aggregated.
+"""
 
-from fitloom.operators import rollouts
-from fitloom.operators.hot_keys import per_key
-from fitloom.sources.tables import read_table
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from fitloom.operators.skew import per_key
+from fitloom.sources.schemas import SEARCH_ROLLOUTS
+
+
+def node_visits(rollouts: DataFrame) -> DataFrame:
+    """One row per distinct complete rollout and node that it passes. Works on streams too.
+
+    A node is its ``node_path`` and ``depth``, from the root at 0. ``gain`` is the outcome from that node's side and
+    ``next_cell`` is where the rollout went on, null where it stopped.
+    """
+    n_cells, depth, outcome = F.array_size("cells"), F.col("depth"), F.col("outcome").cast("bigint")
+    return (
+        rollouts.where(outcome.isNotNull() & F.forall("cells", F.isnotnull))
+        .select("rollout_id", "search_id", "cells", "outcome")
+        .distinct()
+        .withColumn("names", F.col("cells").cast("array<string>"))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), n_cells)))
+        .select(
+            "search_id",
+            F.array_join(F.slice("names", 1, depth), "/").alias("node_path"),
+            "depth",
+            F.when((n_cells - depth) % 2 == 0, outcome).otherwise(-outcome).alias("gain"),
+            F.get("cells", depth).alias("next_cell"),
+        )
+    )
 
 
 def rollout_node_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back the rollout results up every search tree, with the sign alternating per level."""
-    logged = read_table(spark, data_dir, "search_rollouts")
-    return per_key(logged, "search_id", lambda rows, _: rollouts.node_statistics(rows))
+    rollouts = spark.read.schema(SEARCH_ROLLOUTS).parquet(f"{data_dir}/search_rollouts.parquet")
+
+    def back_up(rows: DataFrame, hot: bool) -> DataFrame:
+        nodes = node_visits(rows).groupBy("search_id", "node_path", "depth")
+        return nodes.agg(F.count("*").alias("visits"), F.sum("gain").alias("q"))
+
+    return per_key(rollouts, "search_id", back_up)
 
 
 def ucb_child_ranking(spark: SparkSession, data_dir: str, exploration: float = 1.0) -> DataFrame:
-    """Rank the children of every node by their upper confidence bound, to tell which to explore next."""
-    logged = read_table(spark, data_dir, "search_rollouts")
-    return per_key(logged, "search_id", lambda rows, _: rollouts.rank_children(rows, exploration))
+    """Rank the children of every node by their upper confidence bound, to tell which to explore next.
+
+    The bound is UCB1 (Auer, Cesa-Bianchi and Fischer, 2002), and the lower cell wins ties. A rollout that stops at a
+    node counts as a visit to a null child. A parent's visits are then the sum over its children, of which it has at
+    most one per cell, and no join with the parents is needed.
+    """
+    rollouts = spark.read.schema(SEARCH_ROLLOUTS).parquet(f"{data_dir}/search_rollouts.parquet")
+    visits, siblings = F.col("visits"), Window.partitionBy("search_id", "parent_path")
+    ucb = F.col("gain") / visits + exploration * F.sqrt(2 * F.log(F.sum(visits).over(siblings)) / visits)
+
+    def rank_children(rows: DataFrame, hot: bool) -> DataFrame:
+        return (
+            node_visits(rows)
+            .groupBy("search_id", F.col("node_path").alias("parent_path"), F.col("next_cell").alias("cell"))
+            .agg(F.count("*").alias("visits"), F.sum("gain").alias("gain"))
+            .select("search_id", "parent_path", "cell", "visits", ucb.alias("ucb"))
+            .where(F.col("cell").isNotNull())
+            .withColumn("rank_no", F.row_number().over(siblings.orderBy(F.desc("ucb"), "cell")))
+        )
+
+    return per_key(rollouts, "search_id", rank_children)
 
 
 def search_move_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The move that each search settles on: the first cell with the best mean result."""
-    return rollouts.choose_moves(read_table(spark, data_dir, "search_rollouts"))
+    """The move that each search settles on: the first cell with the best mean result, null if none was tried."""
+    cell, outcome = F.col("cell"), F.col("outcome").cast("bigint")
+    is_complete = outcome.isNotNull() & F.forall("cells", F.isnotnull)
+    root_gain = F.when(F.array_size("cells") % 2 == 0, outcome).otherwise(-outcome)
+    first_moves = (
+        spark.read.schema(SEARCH_ROLLOUTS)
+        .parquet(f"{data_dir}/search_rollouts.parquet")
+        .withColumns({"cell": F.when(is_complete, F.get("cells", 0)), "gain": F.when(is_complete, root_gain)})
+        .select("rollout_id", "search_id", "cell", "gain")
+        .distinct()
+        .groupBy("search_id", "cell")
+        .agg(F.count("gain").alias("visits"), F.avg("gain").alias("mean"))
+    )
+    return first_moves.groupBy("search_id").agg(
+        F.sum("visits").alias("n_rollouts"),
+        F.count(cell).cast("int").alias("n_children"),
+        F.min_by(cell, F.when(cell.isNotNull(), F.struct(-F.col("mean"), cell))).alias("best_cell"),
+        F.max(F.when(cell.isNotNull(), F.col("mean"))).alias("best_mean"),
+    )

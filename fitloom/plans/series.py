@@ -1,34 +1,139 @@
-"""Loading and forecasting the half-yearly computer ranking lists in ``perf_series``."""
+"""Loading and forecasting the half-yearly computer ranking lists in ``perf_series``.
 
-from pyspark.sql import DataFrame, SparkSession
+The forecasts begin by keeping one row per list and month. Years have four digits, so from then on a list has at most
+120,000 rows however often it was corrected, and windows over a list are safe.
+"""
 
-from fitloom.operators import bent_curves, series
-from fitloom.operators.sampling import tail_per_key
-from fitloom.sources.files import save_by_status
-from fitloom.sources.series_csv import read_series_csv, write_series_csv
-from fitloom.sources.tables import read_table
-from fitloom.storage import run_folder, save_table
+import math
+from collections.abc import Sequence
+from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from fitloom.sources.schemas import PERF_SERIES
+from fitloom.storage import ensure_checkpoint_dir
+
+# January of this year has the month index 1.
+BASE_YEAR = 1993
 # Five years in half-year steps, as month indexes: December 2020 to June 2025.
 HORIZON = range(336, 391, 6)
 # In gigaflops: an exaflop for a list's first machine, ten petaflops for its last.
 GOALS = {"first": 1e9, "last": 1e7}
+MEASURES = ("first", "last", "total")
 FORECAST_MEASURES = ("first", "last")
+MAX_BENDS = 10
+MIN_CURVE_VALUES = 12
+
+# The files' columns by position. The first has a blank header, and a file that holds a single list may lack the last.
+CSV_SCHEMA = "row_no int, edition string, first_gflops double, last_gflops double, total_gflops double, list_id bigint"
+# Quotes are doubled and nothing is trimmed, so commas, quotes, line breaks and outer spaces survive.
+CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# With a null marker that no file contains, only a field with nothing in it is null, and a quoted empty one is ''.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": True, "nullValue": "\0null\0"}
 
+_GFLOPS_COLUMNS = [f"{measure}_gflops" for measure in MEASURES]
+_SERIES_KEYS = ["list_id", "measure"]
+# Rounding in a fitted line must not make a series that sits exactly on its goal miss it.
+_LOG_GOAL_SLACK = 1e-12
+_MIN_SEGMENT_VALUES = 3
+_NEGLIGIBLE = 1e-10
+# Largest logarithm whose exponential, and its reciprocal, is a finite positive double.
+_MAX_LOG = 700.0
 
-def _lists_through_csv(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    write_series_csv(read_table(spark, data_dir, "perf_series"), f"{folder}/csv")
-    return read_series_csv(spark, f"{folder}/csv")
 
+def _typed_rows(lists: DataFrame) -> DataFrame:
+    """Each row's ``month_index``, null unless its edition is M/YYYY or MM/YYYY, and its finite positive measures."""
+    edition = r"\A *(0?[1-9]|1[0-2])/([0-9]{4}) *\z"
+    month, year = (F.regexp_extract("edition", edition, group).try_cast("int") for group in (1, 2))
+    measures = [
+        F.when((F.col(name) > 0) & (F.col(name) < math.inf), F.col(name)).alias(name) for name in _GFLOPS_COLUMNS
+    ]
+    return lists.select("list_id", "row_no", ((year - BASE_YEAR) * 12 + month).alias("month_index"), *measures)
 
-def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.monthly_values(read_table(spark, data_dir, "perf_series"), FORECAST_MEASURES)
+
+def _monthly_values(lists: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per list, measure and readable month, from that month's last row: ``actual`` and ``log_value``.
+
+    Both are null where the last row has no usable value.
+    """
+    return (
+        _typed_rows(lists)
+        .where(F.col("month_index").isNotNull())
+        .groupBy("list_id", "month_index")
+        .agg(*(F.max_by(f"{measure}_gflops", "row_no").alias(measure) for measure in measures))
+        .unpivot(["list_id", "month_index"], list(measures), "measure", "actual")
+        .select(*_SERIES_KEYS, "month_index", "actual", F.log("actual").alias("log_value"))
+    )
+
+
+def _standardized(values: DataFrame) -> DataFrame:
+    """The usable values with both axes standardised per series, and the means and divisors that undo it.
+
+    A constant axis is divided by 1. It is known by its extremes, since its computed deviation may be rounding noise.
+    """
+    series, scaling = Window.partitionBy(*_SERIES_KEYS), {}
+    for axis, column in (("log", "log_value"), ("month", "month_index")):
+        is_constant = F.min(column).over(series) == F.max(column).over(series)
+        scaling[f"{axis}_mean"] = F.when(is_constant, F.col(column)).otherwise(F.avg(column).over(series))
+        scaling[f"{axis}_std"] = F.when(is_constant, 1.0).otherwise(F.stddev_pop(column).over(series))
+    return (
+        values.where(F.col("actual").isNotNull())
+        .withColumns(scaling)
+        .withColumn("z_value", (F.col("log_value") - F.col("log_mean")) / F.col("log_std"))
+        .withColumn("z_month", (F.col("month_index") - F.col("month_mean")) / F.col("month_std"))
+    )
 
 
 def series_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the lists as CSV and load those files into a typed table, setting unreadable editions aside."""
-    folder = run_folder(spark, "series", out_dir)
-    return save_by_status(series.checked_rows(_lists_through_csv(spark, data_dir, folder)), f"{folder}/rows")
+    """Export the lists as CSV and load those files into a typed table, setting unreadable editions aside.
+
+    The table is partitioned by ``status``: 'ok', 'replaced' by a later row of the same month, or 'bad_edition'.
+    """
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/series-{uuid4().hex}"
+    table = spark.read.schema(PERF_SERIES).parquet(f"{data_dir}/perf_series.parquet")
+    exported = table.select(F.col("row_no").alias(""), "edition", *_GFLOPS_COLUMNS, "list_id")
+    exported.write.options(**CSV_WRITE_OPTIONS).csv(f"{out_dir}/csv")
+
+    rows = _typed_rows(spark.read.schema(CSV_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{out_dir}/csv"))
+    latest = rows.groupBy("list_id", "month_index").agg(F.max("row_no").alias("latest_row"))
+    status = (
+        F.when(F.col("month_index").isNull(), "bad_edition")
+        .when(F.col("row_no") < F.col("latest_row"), "replaced")
+        .otherwise("ok")
+    )
+    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    checked = (
+        rows.distinct()
+        .join(latest.hint("rebalance"), ["list_id", "month_index"], "left")
+        .select("list_id", "row_no", "month_index", status.alias("status"), *_GFLOPS_COLUMNS)
+    )
+    checked.write.partitionBy("status").parquet(f"{out_dir}/rows")
+    return spark.read.schema(checked.schema).parquet(f"{out_dir}/rows").select(*checked.columns)
+
+
+def series_latest_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The last rows of every list as they stand in its file, readable or not.
+
+    Spark trims each list to its last rows in every partition before it gathers the list for the window.
+    """
+    lists = spark.read.schema(PERF_SERIES).parquet(f"{data_dir}/perf_series.parquet")
+    last_first = Window.partitionBy("list_id").orderBy(F.desc("row_no"))
+    return (
+        lists.distinct()
+        .withColumn("from_end", F.row_number().over(last_first))
+        .where(F.col("from_end") <= n)
+        .select("list_id", "row_no", "from_end", "edition", *_GFLOPS_COLUMNS)
+    )
+
+
+def series_long_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three measures in long form, with logarithms and both axes standardised per series."""
+    lists = spark.read.schema(PERF_SERIES).parquet(f"{data_dir}/perf_series.parquet")
+    values = _standardized(_monthly_values(lists, MEASURES))
+    return values.select(*_SERIES_KEYS, "month_index", "log_value", "log_mean", "log_std", "z_value", "z_month")
 
 
 def series_forecast_report(
@@ -36,37 +141,160 @@ def series_forecast_report(
 ) -> DataFrame:
     """Fit each list's exponential trends and write the next five years side by side.
 
-    The lists come from the CSV files in ``csv_dir``, by default from an export of the table.
+    The lists come from the CSV files in ``csv_dir``, by default from an export of the table. A file without a
+    ``list_id`` column is one list, identified by a hash of its path. A trend needs two values; else it is null.
     """
-    folder = run_folder(spark, "forecast", out_dir)
-    lists = read_series_csv(spark, csv_dir) if csv_dir else _lists_through_csv(spark, data_dir, folder)
-    trends = series.log_trends(series.monthly_values(lists, FORECAST_MEASURES))
-    return save_table(series.forecast_table(trends, HORIZON), f"{folder}/forecast")
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/forecast-{uuid4().hex}"
+    if csv_dir is None:
+        csv_dir = f"{out_dir}/csv"
+        table = spark.read.schema(PERF_SERIES).parquet(f"{data_dir}/perf_series.parquet")
+        exported = table.select(F.col("row_no").alias(""), "edition", *_GFLOPS_COLUMNS, "list_id")
+        exported.write.options(**CSV_WRITE_OPTIONS).csv(csv_dir)
 
+    files = spark.read.schema(CSV_SCHEMA).options(**CSV_READ_OPTIONS).csv(csv_dir)
+    lists = files.withColumn("list_id", F.coalesce("list_id", F.xxhash64("_metadata.file_path")))
 
-def series_bent_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fitted history and five years of forecast from curves that may bend. Saves each curve with its loss."""
-    curves = bent_curves.fit_curves(series.long_form(_monthly(spark, data_dir)))
-    return bent_curves.predict(save_table(curves, f"{run_folder(spark, 'forecast', out_dir)}/curves"), HORIZON)
-
-
-def series_long_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three measures in long form, with logarithms and both axes standardised per series."""
-    values = series.long_form(series.monthly_values(read_table(spark, data_dir, "perf_series")))
-    return series.standardized(values).drop("actual", "month_mean", "month_std")
+    month, lines, forecasts = F.col("month_index"), [], []
+    for measure in FORECAST_MEASURES:
+        log_value = F.when(F.col("measure") == measure, F.col("log_value"))
+        lines.append(F.regr_slope(log_value, month).alias(f"{measure}_slope"))
+        lines.append(F.regr_intercept(log_value, month).alias(f"{measure}_intercept"))
+        trend = F.col(f"{measure}_intercept") + F.col(f"{measure}_slope") * month
+        forecasts.append(F.exp(trend).alias(f"{measure}_forecast"))
+    report = (
+        _monthly_values(lists, FORECAST_MEASURES)
+        .groupBy("list_id")
+        .agg(*lines)
+        .withColumn("month_index", F.explode(F.lit(list(HORIZON))))
+        .select("list_id", "month_index", (BASE_YEAR + month / 12).alias("year_point"), *forecasts)
+    )
+    report.write.parquet(f"{out_dir}/forecast")
+    return spark.read.schema(report.schema).parquet(f"{out_dir}/forecast")
 
 
 def series_fitted_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' exponential trend beside its history, with the error of the fit."""
-    return series.fitted_history(series.long_form(_monthly(spark, data_dir)))
+    """Each series' exponential trend beside its history, with the mean squared log error of the fit."""
+    lists = spark.read.schema(PERF_SERIES).parquet(f"{data_dir}/perf_series.parquet")
+    series = Window.partitionBy(*_SERIES_KEYS)
+    slope = F.regr_slope("log_value", "month_index").over(series)
+    intercept = F.regr_intercept("log_value", "month_index").over(series)
+    log_mse = F.avg((F.col("log_value") - F.col("log_fit")) ** 2).over(series)
+    return (
+        _monthly_values(lists, FORECAST_MEASURES)
+        .where(F.col("actual").isNotNull())
+        .withColumn("log_fit", intercept + slope * F.col("month_index"))
+        .where(F.col("log_fit").isNotNull())
+        .select(*_SERIES_KEYS, "month_index", "actual", F.exp("log_fit").alias("fitted"), log_mse.alias("log_mse"))
+    )
 
 
 def series_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each list's first machine is forecast to reach an exaflop, and its last ten petaflops."""
-    return series.milestones(series.log_trends(_monthly(spark, data_dir)), GOALS, HORIZON)
+    lists = spark.read.schema(PERF_SERIES).parquet(f"{data_dir}/perf_series.parquet")
+    trends = (
+        _monthly_values(lists, FORECAST_MEASURES)
+        .groupBy(*_SERIES_KEYS)
+        .agg(
+            F.regr_slope("log_value", "month_index").alias("slope"),
+            F.regr_intercept("log_value", "month_index").alias("intercept"),
+        )
+        .where(F.col("slope").isNotNull())
+    )
+    slope, intercept = F.col("slope"), F.col("intercept")
+    log_goal = F.log(F.when(F.col("measure") == "first", GOALS["first"]).otherwise(GOALS["last"])) - _LOG_GOAL_SLACK
+    reached_month = F.array_min(F.filter(F.lit(list(HORIZON)), lambda month: intercept + slope * month >= log_goal))
+    return trends.select(
+        *_SERIES_KEYS,
+        reached_month.alias("reached_month"),
+        (BASE_YEAR + reached_month / 12).alias("reached_year"),
+        F.exp(intercept + slope * HORIZON[-1]).alias("final_forecast"),
+    )
 
 
-def series_latest_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The last rows of every list as they stand in its file, readable or not."""
-    latest = tail_per_key(read_table(spark, data_dir, "perf_series").distinct(), ["list_id"], ["row_no"], n, "from_end")
-    return latest.select("list_id", "row_no", "from_end", "edition", "first_gflops", "last_gflops", "total_gflops")
+def _hinge_gains(x: np.ndarray, basis: np.ndarray, residual: np.ndarray) -> np.ndarray:
+    """The squared error that a further hinge at each x would remove, given an orthonormal basis of the curve so far.
+
+    The dot products of all hinges with a column come from suffix sums, in linear time.
+    """
+    columns = np.column_stack([residual, x, np.ones_like(x), basis])
+    plain, weighted = (np.cumsum(values[::-1], axis=0)[::-1] for values in (columns, columns * x[:, None]))
+    products = weighted - x[:, None] * plain
+    squared_norms = products[:, 1] - x * products[:, 2]
+    unexplained = squared_norms - np.square(products[:, 3:]).sum(axis=1)
+    is_new = unexplained > _NEGLIGIBLE * (1 + squared_norms)
+    return np.divide(np.square(products[:, 0]), unexplained, out=np.zeros_like(x), where=is_new)
+
+
+def fit_curve(x: np.ndarray, y: np.ndarray, max_bends: int = MAX_BENDS) -> dict:
+    """Fit a line plus hinges ``change × max(x - knot, 0)`` to one series with ascending ``x``.
+
+    This is the same family of curves as a network with one hidden layer of rectifiers. Hinges are added greedily by
+    least squares (Friedman, "Multivariate Adaptive Regression Splines", 1991), which needs no random start.
+
+    Forecasts follow the last segment, so bends keep a few values clear of the ends and of each other, and after the
+    first they must pay for their two parameters under the Bayesian information criterion. The first bend gives up
+    that clearance if keeping it would forgo a third of the best bend's gain.
+    """
+    n, knots = len(x), []
+    is_clear = (np.arange(n) >= _MIN_SEGMENT_VALUES) & (np.arange(n) < n - _MIN_SEGMENT_VALUES)
+    while True:
+        basis, triangle = np.linalg.qr(np.column_stack([np.ones(n), x, np.maximum(x[:, None] - x[knots], 0)]))
+        residual = y - basis @ (basis.T @ y)
+        error = residual @ residual
+        if len(knots) == max_bends or error <= _NEGLIGIBLE:
+            break
+        gains = _hinge_gains(x, basis, residual)
+        best = np.argmax(gains * is_clear)
+        if not knots and gains[best] < gains.max() * 2 / 3:
+            best = np.argmax(gains)
+        if gains[best] <= error * (1 - n ** (-2 / n) if knots else _NEGLIGIBLE):
+            break
+        knots.append(best)
+        is_clear &= np.abs(np.arange(n) - best) >= _MIN_SEGMENT_VALUES
+    intercept, slope, *changes = np.linalg.solve(triangle, basis.T @ y)
+    bends = [{"knot": knot, "change": change} for knot, change in sorted(zip(x[knots], changes))]
+    return {"intercept": intercept, "slope": slope, "bends": bends, "loss": error / n}
+
+
+def series_bent_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bends: int = MAX_BENDS
+) -> DataFrame:
+    """Fitted history and five years of forecast from growth curves that may bend, the same on every run.
+
+    Each series of twelve or more values is saved with its scaling and its ``curve`` in standardised units;
+    ``curve.loss`` is the final training loss, the mean squared error in those units.
+    """
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/forecast-{uuid4().hex}"
+
+    @F.arrow_udf("intercept double, slope double, bends array<struct<knot: double, change: double>>, loss double")
+    def fit_curves(months: pa.Array, values: pa.Array) -> pa.Array:
+        histories = zip(months.to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False))
+        return pa.array([fit_curve(x, y, max_bends) for x, y in histories])
+
+    lists = spark.read.schema(PERF_SERIES).parquet(f"{data_dir}/perf_series.parquet")
+    curves = (
+        _standardized(_monthly_values(lists, FORECAST_MEASURES))
+        .groupBy(*_SERIES_KEYS, "log_mean", "log_std", "month_mean", "month_std")
+        .agg(F.sort_array(F.collect_list(F.struct("month_index", "actual", "z_month", "z_value"))).alias("history"))
+        .where(F.size("history") >= MIN_CURVE_VALUES)
+        .withColumns({"months": F.col("history.month_index"), "actuals": F.col("history.actual")})
+        .withColumn("curve", fit_curves("history.z_month", "history.z_value"))
+        .drop("history")
+    )
+    curves.write.parquet(f"{out_dir}/curves")
+
+    z_month = (F.col("month_index") - F.col("month_mean")) / F.col("month_std")
+
+    def add_bend(z_value: Column, bend: Column) -> Column:
+        return z_value + bend["change"] * F.greatest(z_month - bend["knot"], F.lit(0.0))
+
+    line = F.col("curve.intercept") + F.col("curve.slope") * z_month
+    log_value = F.aggregate("curve.bends", line, add_bend) * F.col("log_std") + F.col("log_mean")
+    predicted = F.exp(F.greatest(F.least(log_value, F.lit(_MAX_LOG)), F.lit(-_MAX_LOG)))
+    months_and_actuals = F.arrays_zip(F.array_union("months", F.lit(list(HORIZON))), "actuals")
+    return (
+        spark.read.schema(curves.schema)
+        .parquet(f"{out_dir}/curves")
+        .select("*", F.inline(months_and_actuals).alias("month_index", "actual"))
+        .select(*_SERIES_KEYS, "month_index", "actual", predicted.alias("predicted"))
+    )

@@ -1,30 +1,85 @@
 """Bookkeeping jobs of network trainings: batches, per-epoch metrics and the choice of a checkpoint."""
 
+import math
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fitloom.operators import metrics
-from fitloom.operators.sampling import loader_batches, positional_split
-from fitloom.sources.tables import read_table
-from fitloom.storage import run_folder
+from fitloom.operators.ordering import positional_split, running_sums
+from fitloom.sources.schemas import FEATURE_VECTORS, LOSS_LOG
+from fitloom.storage import ensure_checkpoint_dir, matching_paths
 
 SEED = 1234
+BATCH_SIZE = 256
+
+
+def shuffled_batches(spark: SparkSession, data_dir: str, seed: int = SEED, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Split the vectors 80/20 by id, shuffle the training rows into full batches and batch the rest in order.
 
+    The rows of a last training batch that is not full get a null ``batch_no`` and ``slot``. Rows are shuffled by a
+    hash of the seed and their id, which unlike ``rand()`` is the same whatever the partitioning and on a retry.
+    """
+    ids = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet").select("vec_id")
+    is_train = F.col("split_name") == "train"
+    split = ids.withColumn("split_name", positional_split(ids, "vec_id"))
+    shuffled = split.withColumn("draw", F.when(is_train, F.xxhash64(F.lit(f"batches:{seed}"), "vec_id")))
+    numbered = running_sums(shuffled, ["split_name"], ["draw", "vec_id"], {"rows": F.lit(1)})
 
-def _epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.epoch_metrics(metrics.latest_batch_losses(read_table(spark, data_dir, "loss_log")))
+    place = F.col("rows") - 1
+    batch_no = F.floor(place / batch_size)
+    is_kept = ~is_train | (batch_no < F.floor(F.col("rows_total") / batch_size))
+    return numbered.select(
+        "vec_id",
+        "split_name",
+        F.when(is_kept, batch_no).alias("batch_no"),
+        F.when(is_kept, place % batch_size).cast("int").alias("slot"),
+    )
 
 
-def shuffled_batches(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Split the vectors 80/20 by id, shuffle the training rows into full batches of 256 and batch the rest in order."""
-    ids = read_table(spark, data_dir, "feature_vectors").select("vec_id")
-    return loader_batches(positional_split(ids, "vec_id"), "vec_id", seed)
+def epoch_metrics(loss_log: DataFrame) -> DataFrame:
+    """Per training and epoch the number of batches and their mean loss in each phase.
+
+    A restarted training logs epochs again, so only the newest entry of a batch counts. ``train_loss`` and
+    ``val_loss`` weigh a short batch like a full one, as a training loop reports them; ``val_sample_loss`` weighs
+    batches by their size. One loss that is not finite voids its phase's means.
+    """
+    batches = loss_log.groupBy("training_id", "epoch_no", "phase", "batch_no").agg(
+        F.max_by("batch_size", "entry_id").alias("batch_size"),
+        F.max_by("loss", "entry_id").cast("double").alias("loss"),
+    )
+    loss, is_train, is_val = F.col("loss"), F.col("phase") == "train", F.col("phase") == "val"
+    is_broken = loss.isNull() | ~(F.abs(loss) < math.inf)
+    train_is_sound, val_is_sound = F.count_if(is_train & is_broken) == 0, F.count_if(is_val & is_broken) == 0
+    val_size = F.when(is_val, F.col("batch_size"))
+    return batches.groupBy("training_id", "epoch_no").agg(
+        F.count_if(is_train).alias("train_batches"),
+        F.count_if(is_val).alias("val_batches"),
+        F.when(train_is_sound, F.avg(F.when(is_train, loss))).alias("train_loss"),
+        F.when(val_is_sound, F.avg(F.when(is_val, loss))).alias("val_loss"),
+        F.when(val_is_sound, F.try_divide(F.sum(loss * val_size), F.sum(val_size))).alias("val_sample_loss"),
+    )
 
 
 def epoch_losses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append every epoch's mean training and validation loss to the metrics table, once, and return that table."""
-    return metrics.append_metrics(_epoch_metrics(spark, data_dir), f"{run_folder(spark, 'epochs', out_dir)}/metrics")
+    """Append every epoch's mean training and validation loss to the metrics table, and return that table.
+
+    Epochs that the table already has are left alone, so the job is safe to run again.
+    """
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/epochs-{uuid4().hex}"
+    path = f"{out_dir}/metrics"
+    epochs = epoch_metrics(spark.read.schema(LOSS_LOG).parquet(f"{data_dir}/loss_log.parquet"))
+    if matching_paths(spark, path):
+        logged = spark.read.schema(epochs.schema).parquet(path)
+        epochs = epochs.join(logged, ["training_id", "epoch_no"], "left_anti")
+    epochs.write.mode("append").parquet(path)
+    return spark.read.schema(epochs.schema).parquet(path)
 
 
 def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training's checkpoint: the earliest epoch with the lowest validation loss."""
-    return metrics.best_epochs(_epoch_metrics(spark, data_dir))
+    """Each training's checkpoint: the earliest epoch with the lowest validation loss, null if no epoch has one."""
+    epochs = epoch_metrics(spark.read.schema(LOSS_LOG).parquet(f"{data_dir}/loss_log.parquet"))
+    best = F.min(F.when(F.col("val_loss").isNotNull(), F.struct("val_loss", "epoch_no")))
+    return epochs.groupBy("training_id").agg(
+        F.count("*").alias("n_epochs"), best["epoch_no"].alias("best_epoch"), best["val_loss"].alias("best_loss")
+    )

@@ -1 +1 @@
-"""Readers, parsers and writers for the tables and file formats that the jobs exchange."""
+"""The inputs: table schemas, photo files and the plate alphabet."""

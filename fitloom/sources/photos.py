@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.sources.files import read_files
 from fitloom.storage import matching_paths
 
 _ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
@@ -17,9 +16,9 @@ _NETPBM_HEADER = re.compile(rb"P([56])\s+([1-9]\d*)\s+([1-9]\d*)\s+255\s")
 
 def read_photos(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder``, with its path relative to that folder as the tables write it."""
-    files = read_files(spark, folder)
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     (root,) = matching_paths(spark, folder)
-    return files.select(F.substr("file_path", F.lit(len(root) + 2)).alias("file_path"), "content")
+    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"), "content")
 
 
 def encode_photo(pixels: np.ndarray) -> bytes:

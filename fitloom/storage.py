@@ -1,69 +1,45 @@
-"""Where jobs keep intermediate and final results.
+"""The shared folder in which jobs keep checkpoints and default outputs, and numbered versions of saved models.
 
-Everything lives in the shared folder named by ``spark.checkpoint.dir``, so it outlives any executor.
+The shared folder is the one named by ``spark.checkpoint.dir``, so what is in it outlives any executor. No job
+overwrites or deletes a path. A model saved again gets the next version, and readers take the newest complete one.
 """
 
 import atexit
 import shutil
 import tempfile
-import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The file that shows a written folder to be complete, and the write option that keeps it on whatever the cluster says.
+SUCCESS_MARKER, MARK_SUCCESS = "_SUCCESS", {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the folder that all executors share, and see to it that ``DataFrame.checkpoint`` has somewhere to write.
+
+    A cluster must name the folder. Only a local session may fall back to a temporary one, which goes when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="fitloom-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return folder
-
-
-def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """The folder for one run of ``job``: ``out_dir`` if given, else a new name in the shared folder."""
-    return out_dir or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, in a way that survives the loss of executors."""
-    context = df.sparkSession.sparkContext
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        folder = own_folder = tempfile.mkdtemp(prefix="fitloom-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
-
-
-def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as a new Parquet table and return the stored table. An existing path is an error."""
-    df.write.partitionBy(*partition_by).parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return stored.select(*df.columns) if partition_by else stored
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path`` and the path within it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern. Meant for a job's own few folders, not for listing data."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    """The sorted paths that match a glob pattern, on any file system that Spark can read.
+
+    Meant for a job's own few folders, not for listing data.
+    """
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
+    return sorted(status.getPath().toString() for status in matches or ())
 
 
 def next_version(spark: SparkSession, folder: str) -> str:
@@ -73,40 +49,8 @@ def next_version(spark: SparkSession, folder: str) -> str:
 
 
 def latest_version(spark: SparkSession, folder: str, last_file: str) -> str:
-    """The path of the newest version in ``folder`` that is complete, which its ``last_file`` shows."""
+    """The path of the newest version in ``folder`` that is complete, which a match for ``last_file`` shows."""
     complete = matching_paths(spark, f"{folder}/version-*/{last_file}")
     if not complete:
         raise FileNotFoundError(f"{folder} holds no saved version")
-    return complete[-1].removesuffix(f"/{last_file}")
-
-
-def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a finished file or folder its final name, which must be free, so that readers never see half of it."""
-    file_system, source = _locate(spark, staged)
-    _, destination = _locate(spark, target)
-    file_system.mkdirs(destination.getParent())
-    if file_system.exists(destination) or not file_system.rename(source, destination):
-        raise OSError(f"cannot publish {staged} as {target}")
-
-
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a new small file, such as the weights of a model."""
-    folder, _, name = path.rpartition("/")
-    staged = f"{folder or '.'}/.{name}.{uuid.uuid4().hex[:8]}"
-    file_system, location = _locate(spark, staged)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    publish(spark, staged, path)
-
-
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """Read a small file whole."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
+    return complete[-1].rsplit("/", last_file.count("/") + 1)[0]

@@ -1,18 +1,37 @@
-"""A Parquet table that a stream keeps current, exactly once."""
+"""Parquet tables at both ends of a stream: one to read in several batches, and one to keep current exactly once."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fitloom.storage import matching_paths
+from fitloom.storage import MARK_SUCCESS, SUCCESS_MARKER, latest_version, matching_paths, next_version
 
+N_BATCHES = 3
 SNAPSHOT_EVERY = 32
-SUCCESS_MARKER, MARK_SUCCESS = "_SUCCESS", {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
+def streamable_folder(spark: SparkSession, table_path: str, staging_dir: str) -> tuple[str, int]:
+    """The folder from which to stream a table, and how many files per batch give about three batches.
+
+    A table that is a folder is streamed in place, and files that are added to it later are new input. Spark cannot
+    stream a single file, so such a table is cut into a few under ``staging_dir``, once.
+    """
+    folder, files = table_path, spark.read.format("binaryFile").load(table_path).inputFiles()
+    if len(files) == 1 and not matching_paths(spark, f"{table_path}/*"):
+        if not matching_paths(spark, f"{staging_dir}/*/{SUCCESS_MARKER}"):
+            table = spark.read.parquet(table_path)
+            writer = table.write.options(maxRecordsPerFile=math.ceil(table.count() / N_BATCHES), **MARK_SUCCESS)
+            writer.parquet(next_version(spark, staging_dir))
+        folder = latest_version(spark, staging_dir, SUCCESS_MARKER)
+        files = spark.read.format("binaryFile").load(folder).inputFiles()
+    return folder, max(math.ceil(len(files) / N_BATCHES), 1)
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """Each micro-batch writes its changed rows to a folder of its own, and reading takes the newest row per key.
@@ -25,7 +44,7 @@ class BatchTable:
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: StructType | str
     keys: Sequence[str] = ()
     snapshot_every: int = SNAPSHOT_EVERY
 
@@ -45,10 +64,11 @@ class BatchTable:
         for batch_id, folder in self._committed().items():
             if before is None or batch_id < before:
                 folders = [folder] if folder.endswith(_SNAPSHOT) else [*folders, folder]
-        rows = self.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*folders)
+        schema = self.schema if isinstance(self.schema, str) else self.schema.toDDL()
+        rows = self.spark.read.schema(f"{schema}, _batch bigint").parquet(*folders)
         columns = rows.columns[:-1]
         if self.keys and len(folders) > 1:
-            newest = [F.expr(f"max_by({name}, _batch) AS {name}") for name in columns if name not in self.keys]
+            newest = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(*newest)
         return rows.select(*columns)
 
@@ -65,5 +85,5 @@ class BatchTable:
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         prefix = f"{self.path}/batch-{batch_id:012d}"
         attempt = len(matching_paths(self.spark, f"{prefix}-*"))
-        stamped = rows.selectExpr("*", f"{batch_id}L AS _batch")
+        stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         stamped.write.options(**MARK_SUCCESS).parquet(f"{prefix}-{attempt:04d}-{kind}")

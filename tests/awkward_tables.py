@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitloom.sources.tables import SCHEMAS
+from tests.support import SCHEMAS
 
 NOT_FINITE = (None, math.nan, math.inf, -math.inf)
 START = datetime(2024, 3, 1, tzinfo=UTC)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from fitloom.session import build_session
+from fitloom.cli import SESSION_SETTINGS
 from tests import awkward_tables
 from tests.support import LIKE_LARGE_TABLES
 
@@ -26,12 +26,13 @@ SHORT_JOB_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        **SESSION_SETTINGS,
         **SHORT_JOB_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("fitloom-tests", "local[*]", settings)
+    session = SparkSession.builder.appName("fitloom-tests").master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fitloom.sources.tables import SCHEMAS, table_path
+from fitloom.sources import schemas
 
+SCHEMAS = {name.lower(): schema for name, schema in vars(schemas).items() if name.isupper()}
 RELATIVE_TOLERANCE = ABSOLUTE_TOLERANCE = 1e-9
 
 # Treat even a few rows like a large table: several partitions and batches, shuffle joins, and hot keys split.
@@ -28,7 +29,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
+            path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
@@ -36,7 +37,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     """A whole table as Python rows."""
-    return pq.read_table(table_path(data_dir, name)).to_pylist()
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

@@ -6,13 +6,12 @@ from itertools import product
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
-from fitloom.operators import value_iteration
-from fitloom.operators.episodes import STEP_ORDER, replay_buffer
-from fitloom.operators.q_learning import QLearning, single_setting, training_steps
+from fitloom.operators.action_values import QLearning
 from fitloom.plans import agents
+from fitloom.plans.agents import STEP_ORDER, training_steps
 from fitloom.plans.agents_sql import GREEDY_POLICIES, REPLAY_BUFFERS, SWEPT_VALUES
-from fitloom.sources.tables import read_table
 from tests.brute_force import agent_q_tables, assert_q_table, distinct_steps
 from tests.support import assert_matches_sql, is_finite, run_sql, stored_rows
 
@@ -35,27 +34,27 @@ def test_replay_equals_one_update_after_another(spark, any_tables):
 def test_a_history_cut_into_parallel_slices_gives_the_same_values(spark, request, tables, slice_rows):
     data_dir, alphas, gammas = request.getfixturevalue(tables), [0.0008, 0.3, 1.0], [0.9, 0.9, 1.0]
     learning = QLearning(["agent_id"], STEP_ORDER, alphas, gammas, slice_rows)
-    learned = learning.replay(training_steps(read_table(spark, data_dir, "agent_steps")))
+    learned = learning.replay(training_steps(spark.read.parquet(f"{data_dir}/agent_steps.parquet")))
     for i, setting in enumerate(zip(alphas, gammas)):
-        one_setting = learned.selectExpr("agent_id", "state_key", "action_no", f"q[{i}] AS q", "n_updates")
+        one_setting = learned.withColumn("q", F.col("q")[i])
         assert_q_table(one_setting, *agent_q_tables(stored_rows(data_dir, "agent_steps"), *setting))
 
 
 @pytest.mark.parametrize("slice_rows", [10_000, 200], ids=["whole", "in slices"])
 def test_learning_goes_on_from_a_known_table(spark, awkward, slice_rows):
-    steps, pair = training_steps(read_table(spark, awkward, "agent_steps")), ["agent_id", "state_key", "action_no"]
-    early = QLearning(["agent_id"], STEP_ORDER, [0.2], [0.9]).replay(steps.where("hour(acted_at) < 4"))
+    steps = training_steps(spark.read.parquet(f"{awkward}/agent_steps.parquet"))
+    pair = ["agent_id", "state_key", "action_no"]
+    early = QLearning(["agent_id"], STEP_ORDER, [0.2], [0.9]).replay(steps.where(F.hour("acted_at") < 4))
     resumed = QLearning(["agent_id"], STEP_ORDER, [0.2], [0.9], slice_rows)
-    late = resumed.replay(steps.where("hour(acted_at) >= 4"), early)
-    merged = early.join(late, pair, "left_anti").unionByName(late)
-    assert_q_table(single_setting(merged), *agent_q_tables(stored_rows(awkward, "agent_steps"), 0.2, 0.9))
+    late = resumed.replay(steps.where(F.hour("acted_at") >= 4), early)
+    merged = early.join(late, pair, "left_anti").unionByName(late).withColumn("q", F.col("q")[0])
+    assert_q_table(merged, *agent_q_tables(stored_rows(awkward, "agent_steps"), 0.2, 0.9))
 
 
 def test_without_the_terminal_mask_last_steps_look_ahead_too(spark, awkward):
-    steps = training_steps(read_table(spark, awkward, "agent_steps"), mask_terminal=False)
     never_done = [{**step, "done": False} for step in stored_rows(awkward, "agent_steps")]
-    learned = QLearning(["agent_id"], STEP_ORDER, [0.1], [0.9]).replay(steps)
-    assert_q_table(single_setting(learned), *agent_q_tables(never_done, 0.1, 0.9))
+    learned = agents.q_learning_replay(spark, awkward, alpha=0.1, mask_terminal=False)
+    assert_q_table(learned, *agent_q_tables(never_done, 0.1, 0.9))
 
 
 def test_grid_search_scores_every_setting(spark, any_tables):
@@ -81,14 +80,12 @@ def test_grid_search_scores_every_setting(spark, any_tables):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_sweeps_by_joins_equal_sweeps_in_a_task(spark, awkward):
-    steps = training_steps(read_table(spark, awkward, "agent_steps")).distinct()
-    edges = value_iteration.transition_edges(steps, ["agent_id"])
-    swept = value_iteration.sweep_values(edges, ["agent_id"], 0.9, 12, max_task_edges=30)
+    swept = agents.q_iteration(spark, awkward, max_task_edges=30)
     assert_matches_sql(swept, SWEPT_VALUES, awkward)
 
 
 def test_a_full_buffer_wraps_around(spark, awkward):
-    buffered = replay_buffer(read_table(spark, awkward, "agent_steps"), capacity=37)
+    buffered = agents.replay_buffer(spark, awkward, capacity=37)
     assert_matches_sql(buffered, REPLAY_BUFFERS.replace("10000", "37"), awkward)
 
 

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fitloom.operators import board_games, value_networks
-from fitloom.operators.value_networks import Network, Settings
-from fitloom.plans.boards import board_network_training
+from fitloom.plans.board_networks import Network, Settings, board_network_training, evaluate, replay_shards, train
+from fitloom.plans.boards import own_transitions, referee
 from fitloom.plans.boards_sql import OWN_TRANSITIONS
+from fitloom.sources.schemas import BOARD_MOVES
 from tests.support import run_sql
 
 
@@ -24,21 +25,20 @@ def test_the_gradient_matches_finite_differences(dueling):
 
 
 def test_averaged_shards_learn_to_find_winning_moves_in_games_they_never_saw(spark):
-    moves = spark.range(6000).selectExpr(
-        "id AS game_id",
-        "inline(array((0L AS run_id, '' AS strategy, 0L AS episode_no, 0 AS agent_side, 3 n_rows, 3 n_cols, 3 n_win)))",
-        "sort_array(transform(sequence(0, 8), cell -> (xxhash64(id, cell), cell AS cell))).cell AS order",
-    )
-    moves = moves.selectExpr("*", "posexplode(order) AS (move_no, cell)").selectExpr(
-        "*", "1 - move_no % 2 * 2 AS player", "int(cell div 3) AS row_i", "cell % 3 AS col_j"
-    )
-    transitions = board_games.own_transitions(board_games.referee(moves)).selectExpr("*", "game_id < 1000 AS held_out")
+    rng = np.random.default_rng(0)
+    moves = [
+        (game_id, turn, 0, "random", 0, 0, 3, 3, 3, 1 - 2 * (turn % 2), *divmod(cell, 3), None, None)
+        for game_id in range(6000)
+        for turn, cell in enumerate(rng.permutation(9).tolist())
+    ]
+    games = referee(spark.createDataFrame(moves, BOARD_MOVES))
+    transitions = own_transitions(games).withColumn("held_out", F.col("game_id") < 1000)
     settings = Settings(epochs=8, learning_rate=3e-3, gamma=0.0, batch_size=32, shard_rows=8000)
-    shards = value_networks.replay_shards(transitions, settings)
-    report = value_networks.evaluate(value_networks.train(shards, settings), shards, settings)
+    shards = replay_shards(transitions, settings)
+    report = evaluate(train(shards, settings), shards, settings)
 
-    assert shards.where("NOT held_out").count() >= 6
-    last = report.where("epoch_no = 7").collect()
+    assert shards.where(~F.col("held_out")).count() >= 6
+    last = report.where(F.col("epoch_no") == 7).collect()
     assert len(last) == 4 and all(row.win_share > 0.7 for row in last)
 
 
@@ -51,4 +51,4 @@ def test_every_transition_is_trained_or_tested_on_and_every_epoch_is_saved(spark
     expected = [tuple(row.values()) for row in run_sql(counts, any_tables).to_pylist()]
     assert sorted((*row[:4], row.n_trained, row.n_tested) for row in report) == sorted(expected * 4)
     assert all(np.isfinite(row.train_mae) for row in report)
-    assert spark.read.parquet(f"{tmp_path}/networks").where("size(weights) > 0").count() == len(report)
+    assert spark.read.parquet(f"{tmp_path}/networks").where(F.size("weights") > 0).count() == len(report)

@@ -1,16 +1,15 @@
 """Board games: the referee on games worked out by hand, and the jobs that SQL cannot state."""
 
+import random
 from collections import defaultdict
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.functions.boards import board_key, cell_number, cell_owners, cell_position
-from fitloom.operators import board_games
 from fitloom.plans import boards
 from fitloom.plans.boards_sql import EXACT_STATE_COVERAGE, OWN_TRANSITIONS, POSITIONS, SETTLED_VALUES, TD_TARGETS
-from fitloom.sources.tables import SCHEMAS
+from fitloom.sources.schemas import BOARD_MOVES
 from tests.brute_force import assert_q_table
 from tests.support import assert_matches_sql, rows_of, run_sql
 
@@ -23,7 +22,7 @@ def in_self_play(sql: str, data_dir: str) -> list[dict]:
     return run_sql(ordered, data_dir).to_pylist()
 
 
-def test_the_referee_on_a_board_of_three_by_four(spark):
+def test_the_referee_on_a_board_of_three_by_four(spark, tmp_path):
     games = {
         (0, 4, 1, 5, 2, 6): ("win", 5, 1, 1, "222100111111"),
         (0, 3, 1, 6, 4, 9): ("win", 6, -1, 0, "221021011011"),
@@ -37,17 +36,17 @@ def test_the_referee_on_a_board_of_three_by_four(spark):
         for game_id, cells in enumerate(games)
         for turn, cell in enumerate(cells)
     ]
-    outcomes = board_games.outcomes(board_games.referee(spark.createDataFrame(moves, SCHEMAS["board_moves"])))
-    assert [row[1:] for row in rows_of(outcomes)] == list(games.values())
+    spark.createDataFrame(moves, BOARD_MOVES).write.parquet(f"{tmp_path}/board_moves.parquet")
+    assert [row[1:] for row in rows_of(boards.board_game_outcomes(spark, str(tmp_path)))] == list(games.values())
+    played = [row[4] for row in rows_of(boards.board_positions(spark, str(tmp_path)))]
+    assert played == [cell for cells, outcome in games.items() for cell in cells[: len(cells) - outcome[3]]]
 
 
-def test_keys_and_cell_numbers_convert_both_ways(spark):
-    board = spark.sql("SELECT '210112' AS key, 2 AS n_rows, 3 AS n_cols, 5 AS cell")
-    row, col = cell_position("cell", "n_cols")
-    converted = board.select(
-        cell_owners("key"), board_key(cell_owners("key")), row, col, cell_number(row, col, "n_rows", "n_cols")
-    )
-    assert rows_of(converted) == [([1, 0, -1, 0, 0, 1], "210112", 1, 2, 5)]
+def test_the_planes_give_back_the_key(spark, awkward):
+    for row in boards.board_planes(spark, awkward).collect():
+        cells = list(zip(row.o_plane, row.free_plane, row.x_plane, strict=True))
+        assert {sum(cell) for cell in cells} == {1}
+        assert "".join(str(cell.index(1)) for cell in cells) == row.state_key
 
 
 def self_play_q_tables(data_dir: str, alpha: float) -> tuple[dict, dict]:
@@ -95,20 +94,22 @@ def test_coverage_is_exact_for_few_positions(spark, any_tables):
     assert_matches_sql(boards.board_state_coverage(spark, any_tables), EXACT_STATE_COVERAGE, any_tables)
 
 
-def test_coverage_of_many_positions_is_close_and_independent_of_partitioning(spark, request):
-    moves = spark.range(100_000).selectExpr(
-        "id div 8 AS game_id",
-        "int(id % 8) AS move_no",
-        "inline(array((0L AS run_id, '' AS strategy, 0L AS episode_no, 0 AS agent_side, 9 n_rows, 9 n_cols, 5 n_win)))",
-        "int(1 - id % 2 * 2) AS player",
-        "int(id % 8) AS row_i",
-        "pmod(hash(id), 9) AS col_j",
-    )
-    exact = board_games.played_moves(board_games.referee(moves)).agg(F.count_distinct("state_key")).first()[0]
-    estimate = board_games.state_coverage(board_games.referee(moves)).first().n_positions
+def test_coverage_of_many_positions_is_close_and_independent_of_partitioning(spark, request, tmp_path):
+    rng = random.Random(0)
+    moves = [
+        (game_id, turn, 0, "random", 0, 0, 9, 9, 5, 1 - 2 * (turn % 2), turn, rng.randrange(9), None, None)
+        for game_id in range(12_500)
+        for turn in range(8)
+    ]
+    table = spark.createDataFrame(moves, BOARD_MOVES)
+    table.write.parquet(f"{tmp_path}/board_moves.parquet")
+    exact = boards.board_positions(spark, str(tmp_path)).agg(F.count_distinct("state_key")).first()[0]
+    estimate = boards.board_state_coverage(spark, str(tmp_path)).first().n_positions
     assert exact > 40_000 and estimate == pytest.approx(exact, rel=0.03)
+
     request.getfixturevalue("many_partitions")
-    assert board_games.state_coverage(board_games.referee(moves.union(moves))).first().n_positions == estimate
+    table.write.mode("append").parquet(f"{tmp_path}/board_moves.parquet")
+    assert boards.board_state_coverage(spark, str(tmp_path)).first().n_positions == estimate
 
 
 @pytest.mark.parametrize(("capacity", "batch_size"), [(10_000, 256), (30, 8)])

@@ -14,10 +14,10 @@ from fitloom.plans import (
     boards_sql,
     hashing,
     hashing_sql,
-    images,
-    images_sql,
     landmarks,
     landmarks_sql,
+    photos,
+    photos_sql,
     plates,
     plates_sql,
     regression,
@@ -26,11 +26,11 @@ from fitloom.plans import (
     searches_sql,
     series,
     series_sql,
-    streams,
-    streams_sql,
     training,
     training_sql,
 )
+from fitloom.streaming import jobs as streams
+from fitloom.streaming import jobs_sql as streams_sql
 from tests.support import LIKE_LARGE_TABLES, assert_matches_sql
 
 JOBS = {
@@ -54,9 +54,9 @@ JOBS = {
     series.series_fitted_history: series_sql.FITTED_HISTORY,
     series.series_milestones: series_sql.MILESTONES,
     series.series_latest_rows: series_sql.LATEST_ROWS,
-    images.image_normalize: images_sql.NORMALIZED_PIXELS,
-    images.image_folder_counts: images_sql.FOLDER_COUNTS,
-    images.photo_prefix_lookup: images_sql.PREFIX_MATCHES,
+    photos.image_normalize: photos_sql.NORMALIZED_PIXELS,
+    photos.image_folder_counts: photos_sql.FOLDER_COUNTS,
+    photos.photo_prefix_lookup: photos_sql.PREFIX_MATCHES,
     landmarks.landmark_annotations_load: landmarks_sql.ANNOTATION_STATUSES,
     landmarks.point_requests_load: landmarks_sql.REQUEST_STATUSES,
     landmarks.landmark_dataset_build: landmarks_sql.CROPPED_POINTS,

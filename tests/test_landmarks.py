@@ -2,23 +2,18 @@
 
 import csv
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.functions.pixels import normalize
-from fitloom.operators import geometry, images
-from fitloom.operators.experiments import Experiment
-from fitloom.operators.frames import transform_fields
-from fitloom.operators.inference import predict_in_batches
+from fitloom.operators.least_squares import Schedule, load_checkpoint, train_linear_layer
 from fitloom.plans import landmarks
 from fitloom.plans.landmarks_sql import CROPPED_POINTS, POINT_ERRORS
-from fitloom.sources.files import list_files
-from fitloom.sources.landmark_files import read_raw_lines
-from tests.support import final_plan, is_finite, rows_of, run_sql, stored_rows
+from fitloom.sources.schemas import IMAGE_FILES, LANDMARK_LINES
+from tests.support import is_finite, rows_of, run_sql, stored_rows
 
 POINT_KEYS = ["line_no", "point_no"]
 
@@ -49,7 +44,7 @@ def test_raw_lines_are_numbered_across_splits(spark, configure, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     expected = sorted((i, name, line) for name, lines in files.items() for i, line in enumerate(lines))
-    assert rows_of(read_raw_lines(spark, str(tmp_path))) == expected
+    assert rows_of(landmarks.read_numbered_lines(spark, str(tmp_path))) == expected
 
 
 def test_an_annotation_file_loads_into_typed_points(spark, awkward, tmp_path):
@@ -62,14 +57,18 @@ def test_an_annotation_file_loads_into_typed_points(spark, awkward, tmp_path):
     assert face.points == [(i, i + 1) for i in range(0, 1942, 2)]
 
 
-def test_crop_and_restore_are_inverse_on_lists_and_on_single_points(spark):
-    face = spark.sql("SELECT 512 AS width, 256 AS height, array(10, -20, 300, 40) AS coords")
-    for shaped in (geometry.with_points(face), geometry.one_row_per_point(face)):
-        cropped = shaped.transform(geometry.with_crop_geometry).transform(geometry.to_crop)
-        restored = geometry.to_photo(cropped)
-        for moved, expected in ((cropped, [(-59, -10), (86, 20)]), (restored, [(10, -20), (300, 40)])):
-            points = geometry.one_row_per_point(moved) if "points" in moved.columns else moved
-            assert rows_of(points.select("x", "y")) == expected
+def test_restoring_undoes_the_crop(spark, tmp_path):
+    points = [(10, -20), (300, 40)] + [(0, 0)] * 969
+    line = "\t".join(["a.jpg", *(str(value) for point in points for value in point)])
+    lines = spark.createDataFrame([(1, "landmarks.csv", line)], LANDMARK_LINES)
+    lines.write.parquet(f"{tmp_path}/landmark_lines.parquet")
+    photo = ("faces/train/images/a.jpg", 1, 512, 256, [0] * 192, None)
+    spark.createDataFrame([photo], IMAGE_FILES).write.parquet(f"{tmp_path}/image_files.parquet")
+
+    cropped = [row[-2:] for row in rows_of(landmarks.landmark_dataset_build(spark, str(tmp_path)))]
+    assert cropped[:2] == [(-59, -10), (86, 20)]
+    restored = landmarks.landmark_batch_inference(spark, str(tmp_path), load_model=lambda: lambda batch: [cropped])
+    assert [row[-2:] for row in rows_of(restored)] == points
 
 
 def test_flips_mirror_whole_faces(spark, any_tables):
@@ -100,7 +99,8 @@ def test_affine_draws_are_in_range_and_applied_about_the_centre(spark, any_table
 )
 def test_draws_follow_the_seed_alone(spark, sample, request, job):
     def fingerprint(**settings) -> int:
-        return job(spark, sample, **settings).agg(F.expr("bit_xor(xxhash64(*))")).first()[0]
+        result = job(spark, sample, **settings)
+        return result.agg(F.bit_xor(F.xxhash64(*result.columns))).first()[0]
 
     first = fingerprint()
     request.getfixturevalue("many_partitions")
@@ -134,6 +134,19 @@ def test_sampled_predictions_are_distinct_and_the_newest_usable(spark, any_table
     assert all((newest[model][path], len(newest[model])) == (pred_id, n) for model, _, path, pred_id, n in drawn)
 
 
+def test_every_prediction_is_equally_likely_to_be_sampled(spark, tmp_path):
+    origin = F.struct(F.lit(0).cast("float").alias("x"), F.lit(0).cast("float").alias("y"))
+    spark.range(20_000).select(
+        F.col("id").alias("pred_id"),
+        (F.col("id") % 10).cast("string").alias("file_path"),
+        F.floor(F.col("id") / 10).cast("string").alias("model_name"),
+        F.array_repeat(origin, 971).alias("points"),
+    ).write.parquet(f"{tmp_path}/landmark_preds.parquet")
+    chosen = Counter(row.file_path for row in landmarks.prediction_sample(spark, str(tmp_path), 3, seed=5).collect())
+    assert sum(chosen.values()) == 6000
+    assert all(abs(chosen[str(item)] - 600) < 80 for item in range(10))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_submissions_are_headed_and_in_request_order(spark, sample, tmp_path):
     answers = rows_of(landmarks.landmark_submission(spark, sample, str(tmp_path)))
@@ -144,7 +157,7 @@ def test_submissions_are_headed_and_in_request_order(spark, sample, tmp_path):
         written += [(path.parent.name, name, list(map(int, coords))) for name, *coords in lines]
     assert written == [(f"model_name={model}", name, coords) for model, _, name, coords in answers]
 
-    unanswered = spark.read.parquet(f"{tmp_path}/requests").where("status != 'ok'").select("line_no")
+    unanswered = spark.read.parquet(f"{tmp_path}/requests").where(F.col("status") != "ok").select("line_no")
     asked = {row["line_no"] for row in stored_rows(sample, "landmark_lines") if row["source_file"] == "test_points.csv"}
     assert {line_no for (line_no,) in rows_of(unanswered)} == asked - {0} - {row[1] for row in answers}
 
@@ -156,7 +169,7 @@ def test_the_subset_files_begin_like_their_sources(spark, sample, tmp_path):
         (path,) = tmp_path.glob(f"lines/source_file={source}/*.txt")
         first = [row["line_text"] or "" for row in lines if row["source_file"] == source][:17]
         assert path.read_bytes().decode() == "\n".join(first) + "\n"
-    found = taken.where("image_found").select("source_file", "file_name").distinct()
+    found = taken.where(F.col("image_found")).select("source_file", "file_name").distinct()
     assert spark.read.parquet(f"{tmp_path}/photos").count() == found.count() > 0
 
 
@@ -164,16 +177,34 @@ def test_any_model_is_fed_batches_of_the_chosen_size(spark):
     def load_model():
         return lambda batch: np.column_stack([batch.max(axis=1), np.full(len(batch), len(batch))])
 
-    rows = spark.range(0, 7, 1, 1).select("id", predict_in_batches(F.expr("array(id, 2)"), 2, load_model, batch_size=3))
-    assert rows_of(rows) == [(i, [max(i, 2), 3 if i < 6 else 1]) for i in range(7)]
+    photos = spark.range(0, 7, 1, 1).withColumn("pixels", F.concat(F.array("id"), F.array_repeat(F.lit(2), 191)))
+    rows = photos.select("id", landmarks.predict_from_pixels("pixels", load_model, batch_size=3))
+    assert rows_of(rows) == [(i, [(max(i, 2) / 255 - 0.5) / 0.5, 3 if i < 6 else 1]) for i in range(7)]
+
+
+@pytest.mark.parametrize(
+    ("val_input", "val_target", "n_checkpoints", "weight"),
+    [(1.0, 0.75, 2, 0.75), (0.0, 1.0, 1, 0.5)],
+    ids=["worse after the second epoch", "tied throughout"],
+)
+def test_the_checkpoint_is_replaced_only_by_a_strictly_better_epoch(
+    spark, tmp_path, val_input, val_target, n_checkpoints, weight
+):
+    # Training moves the weight half of the way to 1 in every epoch: 0.5, 0.75, 0.875 and so on.
+    examples = [("train", -1.0, -1.0), ("train", 1.0, 1.0), ("val", val_input, val_target)]
+    rows = spark.createDataFrame(examples, "split_name string, input double, target double")
+
+    def as_matrices(batch):
+        return batch["input"].to_numpy()[:, None], batch["target"].to_numpy()[:, None]
 
+    assert train_linear_layer(rows, as_matrices, 1, 1, str(tmp_path), Schedule(epochs=5, rate_growth=1.0))
+    assert load_checkpoint(spark, str(tmp_path))[0].item() == pytest.approx(weight)
+    assert len(list(tmp_path.glob("checkpoint/version-*"))) == n_checkpoints
+    assert spark.read.parquet(f"{tmp_path}/metrics").count() == 5
 
-def test_the_checkpoint_is_replaced_only_by_a_strictly_better_epoch(spark, tmp_path):
-    experiment = Experiment(spark, str(tmp_path))
-    for epoch_no, val_loss in enumerate([3.0, 2.0, 2.0, math.nan, 2.5]):
-        experiment.end_epoch(epoch_no, 1.0, val_loss, {"epoch": np.array(epoch_no)})
-    assert experiment.best_weights()["epoch"] == 1
-    assert experiment.metrics().count() == 5
+    diverged = rows.replace(val_target, math.nan, ["target"]).where(F.col("split_name") == "val")
+    train_linear_layer(rows.unionByName(diverged), as_matrices, 1, 1, f"{tmp_path}/diverged", Schedule(epochs=1))
+    assert not list(tmp_path.glob("diverged/checkpoint/*"))
 
 
 def test_the_trained_model_halves_the_error_of_the_mean_on_held_out_faces(spark, large_sample, tmp_path):
@@ -185,7 +216,7 @@ def test_the_trained_model_halves_the_error_of_the_mean_on_held_out_faces(spark,
     truth = held_out[["crop_x", "crop_y"]].to_numpy()
     error = np.square(held_out[["x", "y"]].to_numpy() - truth).mean()
     assert error <= np.square(means.loc[held_out.point_no].to_numpy() - truth).mean() / 2
-    assert error == pytest.approx(Experiment(spark, f"{tmp_path}/trial").metrics().agg(F.min("val_loss")).first()[0])
+    assert error == pytest.approx(spark.read.parquet(f"{tmp_path}/trial/metrics").agg(F.min("val_loss")).first()[0])
     assert spark.read.csv(f"{tmp_path}/trial/submission", header=True).count() > 0
 
 
@@ -194,17 +225,3 @@ def test_training_copes_with_few_samples_and_with_none(spark, awkward, empty):
     assert len(predicted) == len(annotated_points(awkward).query("split_name == 'val'")) > 0
     assert np.isfinite(predicted[["x", "y"]]).all(axis=None)
     assert landmarks.landmark_model_training(spark, empty).isEmpty()
-
-
-def test_a_field_transform_skips_absent_fields_and_leaves_others(spark):
-    row = spark.sql("SELECT 255 AS red, 255 AS label").transform(transform_fields, ["red", "alpha"], normalize)
-    assert row.first().asDict() == {"red": 1.0, "label": 255}
-
-
-def test_a_real_folder_is_listed_without_reading_contents(spark, tmp_path):
-    (tmp_path / "old").mkdir()
-    for name, size in (("a.jpg", 3), ("b.jpg", 4), ("notes.txt", 9), ("old/c.jpg", 5)):
-        (tmp_path / name).write_bytes(bytes(size))
-    listing = list_files(spark, str(tmp_path), "*.jpg")
-    assert rows_of(images.folder_counts(listing)) == [(f"file:{tmp_path}", 2, 7), (f"file:{tmp_path}/old", 1, 5)]
-    assert "content" not in final_plan(listing)

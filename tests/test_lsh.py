@@ -5,12 +5,11 @@ from dataclasses import dataclass
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import cosine_distance, hash_distance
-from fitloom.operators.lsh import HyperplaneLsh, HyperplaneLshModel, draw_planes
 from fitloom.plans import hashing
-from fitloom.plans.streams import stream_lsh_matches
-from fitloom.sources.tables import read_table
+from fitloom.plans.hashing import HyperplaneLsh, HyperplaneLshModel, cosine_distance, draw_planes, hash_distance
+from fitloom.streaming.jobs import stream_lsh_matches
 from tests.support import is_finite, rows_of, stored_rows
 
 PLANES = [[1, -1, 1, 1], [-1, 1, -1, 1], [1, 1, -1, -1]]
@@ -107,8 +106,8 @@ def test_longer_hashes_and_more_tables_come_with_more_rows():
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("tile_rows", [4096, 25], ids=["whole buckets", "tiled buckets"])
 def test_searches_see_every_bucket_mate_exactly_once(spark, awkward, tile_rows):
-    truth, vectors = AllPairs.of(awkward), read_table(spark, awkward, "feature_vectors")
-    left, right = vectors.where("response IS NULL"), vectors.where("response IS NOT NULL")
+    truth, vectors = AllPairs.of(awkward), spark.read.parquet(f"{awkward}/feature_vectors.parquet")
+    left, right = vectors.where(F.col("response").isNull()), vectors.where(F.col("response").isNotNull())
     model = HyperplaneLsh(numHashTables=3, bitsPerTable=5, tileRows=tile_rows).fit(vectors)
     mates = truth.bucket_mates(model)
     close = mates & (truth.distances < 0.7)
@@ -154,4 +153,4 @@ def test_recall_holds_for_pairs_right_at_the_threshold(spark):
     vectors = np.vstack([frames[..., 0], frames @ [0.951, np.sqrt(1 - 0.951**2)]])
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, features array<double>")
     found = HyperplaneLsh().tuneFor(100_000, 0.05).fit(rows).approxSelfJoin(rows, 0.05, "id")
-    assert found.where("id_b = id_a + 1000").count() >= 970
+    assert found.where(F.col("id_b") == F.col("id_a") + 1000).count() >= 970

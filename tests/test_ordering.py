@@ -7,8 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.operators.ordering import first_rows, number_rows, restarting_sum, running_sums
-from tests.support import final_plan
+from fitloom.operators.ordering import restarting_sum, running_sums
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -40,9 +39,9 @@ def test_running_sums_and_totals(table, hot):
 
 
 def test_numbering_a_whole_table_uses_every_partition(table):
-    numbered = number_rows(table.where("key = 'hot'"), [], [F.desc("at")])
+    numbered = running_sums(table.where(F.col("key") == "hot"), [], [F.desc("at")], {"position": F.lit(1)})
     rows = numbered.select("at", "position", F.spark_partition_id().alias("part")).collect()
-    assert [row.position for row in sorted(rows, reverse=True)] == list(range(len(rows)))
+    assert [row.position for row in sorted(rows, reverse=True)] == list(range(1, len(rows) + 1))
     assert max(Counter(row.part for row in rows).values()) < len(rows) / 3
 
 
@@ -56,14 +55,3 @@ def test_restarting_sum_carries_open_segments_across_blocks(table, hot):
             expected.add((*row, segment_no, total))
     result = restarting_sum(table, ["key"], ["at"], "amount", F.col("restart"), hot)
     assert set(map(tuple, result.collect())) == expected
-
-
-@pytest.mark.parametrize("threshold", [1000, 10], ids=["trimmed by Spark", "salted"])
-def test_first_rows(table, configure, threshold):
-    configure({"spark.sql.optimizer.windowGroupLimitThreshold": threshold})
-    expected = {(*row, rank) for rows in by_key() for rank, row in enumerate(rows[:40], 1)}
-    assert set(map(tuple, first_rows(table, ["key"], ["at"], 40).collect())) == expected
-
-
-def test_first_rows_are_trimmed_before_the_shuffle(table):
-    assert "Partial" in final_plan(first_rows(table, ["key"], ["at"], 3)).rpartition("Exchange")[2]

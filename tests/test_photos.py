@@ -1,14 +1,41 @@
-"""Decoding, cropping and running models over photos. The pictures are made up for the tests."""
+"""Listing, decoding, cropping and running models over photos. The pictures are made up for the tests."""
 
 import numpy as np
 import pytest
-
-from fitloom.operators import crops, detections, landmarks, plate_networks
+from pyspark.sql import functions as F
+
+from fitloom.plans.photos import (
+    cut_crops,
+    face_regions,
+    image_folder_counts,
+    list_files,
+    normalize_channels,
+    perspective,
+    plate_regions,
+    resample,
+)
+from fitloom.plans.plate_networks import detect_and_read
+from fitloom.plans.plates import photo_readings
 from fitloom.sources.photos import decode_photo, encode_photo, read_photos
+from tests.support import final_plan, rows_of
 
 NOISE = np.random.default_rng(0).integers(256, size=(128, 400, 3), dtype=np.uint8)
 
 
+def test_normalising_skips_absent_fields_and_leaves_others(spark):
+    row = spark.createDataFrame([(255, 255)], "red int, label int").transform(normalize_channels, ["red", "alpha"])
+    assert row.first().asDict() == {"red": 1.0, "label": 255}
+
+
+def test_a_real_folder_is_listed_without_reading_contents(spark, tmp_path):
+    (tmp_path / "old").mkdir()
+    for name, size in (("a.jpg", 3), ("b.jpg", 4), ("notes.txt", 9), ("old/c.jpg", 5)):
+        (tmp_path / name).write_bytes(bytes(size))
+    counts = image_folder_counts(spark, "", str(tmp_path), "*.jpg")
+    assert rows_of(counts) == [(f"file:{tmp_path}", 2, 7, 0), (f"file:{tmp_path}/old", 1, 5, 0)]
+    assert "content" not in final_plan(list_files(spark, str(tmp_path), "*.jpg"))
+
+
 def test_encoding_loses_nothing_and_a_cut_file_is_damaged():
     for pixels in (NOISE, NOISE[..., :1]):
         assert np.array_equal(decode_photo(encode_photo(pixels)), pixels)
@@ -18,14 +45,14 @@ def test_encoding_loses_nothing_and_a_cut_file_is_damaged():
 
 def test_a_perspective_map_takes_the_unit_square_to_the_corners():
     corners = np.array([(10.0, 20), (200, 35), (180, 90), (5, 70)])
-    x, y, scale = crops.perspective(corners) @ [(0, 1, 1, 0), (0, 0, 1, 1), (1, 1, 1, 1)]
+    x, y, scale = perspective(corners) @ [(0, 1, 1, 0), (0, 0, 1, 1), (1, 1, 1, 1)]
     assert np.column_stack([x / scale, y / scale]) == pytest.approx(corners)
 
 
 def test_resampling_turns_and_averages():
-    turned = crops.resample(NOISE, np.array([(30.0, 10), (30, 50), (10, 50), (10, 10)]), 40, 20)
+    turned = resample(NOISE, np.array([(30.0, 10), (30, 50), (10, 50), (10, 10)]), 40, 20)
     assert np.array_equal(turned, np.rot90(NOISE[10:50, 10:30]))
-    halved = crops.resample(NOISE, np.array([(0.0, 0), (40, 0), (40, 20), (0, 20)]), 20, 10)
+    halved = resample(NOISE, np.array([(0.0, 0), (40, 0), (40, 20), (0, 20)]), 20, 10)
     assert halved == pytest.approx(NOISE[:20, :40].reshape(10, 2, 20, 2, 3).mean(axis=(1, 3)), abs=0.51)
 
 
@@ -36,7 +63,7 @@ def test_crops_of_files_in_a_folder(spark, tmp_path):
     photos = read_photos(spark, str(tmp_path))
 
     sizes = spark.sql("SELECT 'cars/a b.ppm.zst' AS file_path, 400 AS width, 128 AS height")
-    (face,) = crops.cut_crops(photos, crops.face_regions(landmarks.photo_geometry(sizes))).collect()
+    (face,) = cut_crops(photos, face_regions(sizes)).collect()
     assert np.array_equal(decode_photo(face.content), NOISE[:, 136:264])
 
     outline = [(320, 70), (-4, 6), (320, 6), (-4, 70)]
@@ -44,7 +71,7 @@ def test_crops_of_files_in_a_folder(spark, tmp_path):
         [(path, 1, outline) for path in ("cars/a b.ppm.zst", "cars/cut.ppm.zst", "cars/absent.ppm")],
         "file_path string, mark_id bigint, outline array<struct<x: int, y: int>>",
     )
-    box, straightened, *damaged = sorted(crops.cut_crops(photos, crops.plate_regions(plates)).collect())
+    box, straightened, *damaged = sorted(cut_crops(photos, plate_regions(plates)).collect())
     assert (box.kind, straightened.kind, [row.content for row in damaged]) == ("box", "straightened", [None, None])
     assert all(np.array_equal(decode_photo(row.content), NOISE[6:70, :320]) for row in (box, straightened))
 
@@ -59,6 +86,6 @@ def test_any_detector_and_reader_feed_the_plate_jobs(spark):
     half_lit = np.repeat(np.array([0, 255], np.uint8), 150).reshape(1, 300, 1).repeat(60, axis=0)
     files = [("car", encode_photo(half_lit)), ("cut", b"P5 9 9 255\n")]
     photos = spark.createDataFrame(files, "file_path string, content binary")
-    found = plate_networks.detect_and_read(photos, load_detector, load_reader)
-    assert detections.photo_readings(detections.placed_texts(found, "ab")).collect() == [("car", "a b", 2)]
-    assert found.where("x_min = 20").first().corners == [[20, 10], [68, 12], [70, 40], [22, 38]]
+    found = detect_and_read(photos, load_detector, load_reader)
+    assert photo_readings(found, "ab").collect() == [("car", "a b", 2)]
+    assert found.where(F.col("x_min") == 20).first().corners == [[20, 10], [68, 12], [70, 40], [22, 38]]

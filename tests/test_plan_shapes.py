@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fitloom.plans import agents, blackjack, boards, images, landmarks, plates, regression, searches
+from fitloom.plans import agents, blackjack, boards, landmarks, photos, plates, regression, searches, series
 from tests.support import final_plan
 
 
@@ -17,7 +17,7 @@ def full_scan_descriptions(configure):
     ("job", "n_shuffles"),
     [
         (regression.linreg_train_and_score, 0),
-        (images.image_normalize, 0),
+        (photos.image_normalize, 0),
         (plates.plate_quad_rectify, 0),
         (regression.linreg_fit_per_dataset, 1),
         (blackjack.blackjack_running_count, 1),
@@ -51,3 +51,8 @@ def test_filters_reach_the_scan_and_unused_columns_are_not_read(spark, sample, j
 )
 def test_text_is_parsed_once(spark, sample, job, parser):
     assert final_plan(job(spark, sample)).count(parser) == 1
+
+
+@pytest.mark.parametrize("job", [series.series_latest_rows, landmarks.prediction_sample])
+def test_the_first_rows_of_a_key_are_trimmed_before_the_shuffle(spark, sample, job):
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", final_plan(job(spark, sample)))

@@ -5,16 +5,18 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.functions import outlines
-from fitloom.functions.plate_text import collapse_classes, ctc_decode, encode_text
-from fitloom.operators.spatial import points_in_outlines
 from fitloom.plans import plates
-from fitloom.sources.plate_marks import one_row_per_plate, parse_marks, read_alphabet, read_marks_file
+from fitloom.plans.plates import collapse_classes, encode_text, parse_marks, read_alphabet
+from fitloom.sources.schemas import PLATE_MARKS
 from tests.support import rows_of
 
+LOGITS_SCHEMA = "logits_box array<array<float>>, logits_quad array<array<float>>"
+TEXTS = ("box_text", "quad_text", "sum_text")
 
-def outline_table(spark, *shapes):
-    return spark.createDataFrame(list(enumerate(shapes)), "id int, outline array<struct<x: int, y: int>>")
+
+def marks_of(spark, *outlines):
+    records = [json.dumps({"file": "a.jpg", "nums": [{"box": outline}]}) for outline in outlines]
+    return spark.createDataFrame(list(enumerate(records)), PLATE_MARKS)
 
 
 def test_the_alphabet_is_the_first_line_of_a_file(spark, tmp_path):
@@ -28,17 +30,17 @@ def test_a_file_with_one_json_array_is_read_record_by_record(spark, tmp_path):
     plate = {"box": [[0, 0], [9, 0], [9, 3], [0, 3]], "text": "A000AA00"}
     records = [{"file": "a.jpg", "nums": [{"box": None}, plate]}, {"file": "b.jpg"}, 7]
     (tmp_path / "marks.json").write_text(json.dumps(records, indent=2))
-    parsed = parse_marks(read_marks_file(spark, f"{tmp_path}/marks.json"))
+    parsed = plates.plate_marks_load(spark, "", f"{tmp_path}/out", f"{tmp_path}/marks.json")
     statuses = [row[1:4] for row in rows_of(parsed)]
     assert statuses == [("ok", "a.jpg", 2), ("no_nums", "b.jpg", None), ("bad_json", None, None)]
-    assert rows_of(one_row_per_plate(parsed).select("plate_no", "text")) == [(1, "A000AA00")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/plates").select("plate_no", "text")) == [(1, "A000AA00")]
 
 
 def test_every_record_and_plate_is_a_sample_or_reported_as_left_out(spark, awkward, tmp_path):
-    samples = plates.ocr_dataset_build(spark, awkward, f"{tmp_path}/ocr").where("boxed")
+    samples = plates.ocr_dataset_build(spark, awkward, f"{tmp_path}/ocr").where(F.col("boxed"))
     left_out = spark.read.parquet(f"{tmp_path}/ocr/left_out")
     records = plates.plate_marks_load(spark, awkward, f"{tmp_path}/load")
-    totals = records.selectExpr("sum(n_plates)", "sum(n_usable)", "count_if(status != 'ok')")
+    totals = records.agg(F.sum("n_plates"), F.sum("n_usable"), F.count_if(F.col("status") != "ok"))
     n_plates, n_usable, n_broken = totals.first()
     assert samples.count() + left_out.count() == n_plates + n_broken
     assert spark.read.parquet(f"{tmp_path}/load/plates").count() == n_usable
@@ -50,8 +52,14 @@ def test_repeats_collapse_unless_a_blank_separates_them(spark):
 
 
 def test_ties_go_to_the_lowest_class(spark):
-    logits = "array(array(0F, 1F, 1F), array(2F, 2F, 0F), array(0F, 0F, 5F))"
-    assert spark.range(1).select(ctc_decode(logits, "ab")).first()[0] == "ab"
+    logits = [[0.0, 1.0, 1.0], [2.0, 2.0, 0.0]] + [[0.0, 0.0, 5.0]] * 18
+    detections = spark.createDataFrame([(logits, logits)], LOGITS_SCHEMA)
+    assert rows_of(plates.with_decoded_texts(detections, "ab").select(*TEXTS)) == [("ab", "ab", "ab")]
+
+
+def test_the_sum_can_read_what_neither_crop_reads(spark):
+    detections = spark.createDataFrame([([[5.0, 0.0, 4.0]] * 20, [[0.0, 5.0, 4.0]] * 20)], LOGITS_SCHEMA)
+    assert rows_of(plates.with_decoded_texts(detections, "ab").select(*TEXTS)) == [("", "a", "b")]
 
 
 def test_encoding_and_collapsing_are_inverse_for_any_alphabet(spark):
@@ -60,11 +68,12 @@ def test_encoding_and_collapsing_are_inverse_for_any_alphabet(spark):
     assert rows_of(spark.range(1).select(encoded, collapse_classes(encoded, alphabet))) == [([4, 1, 3, 5, 2, 0], text)]
 
 
-def test_corners_get_their_roles_whatever_the_written_order(spark):
+def test_corners_get_their_roles_whatever_the_written_order(spark, tmp_path):
     corners = [(1, 0), (9, 6), (9, 9), (0, 4)]
-    shapes = outline_table(spark, corners, corners[::-1], corners[2:] + corners[:2])
-    ordered = shapes.select(outlines.order_corners("outline").alias("quad"))
-    assert rows_of(ordered.select("quad", *outlines.straightened_size("quad"))) == [(corners, 10, 4)] * 3
+    marks = marks_of(spark, corners, corners[::-1], corners[2:] + corners[:2])
+    marks.write.parquet(f"{tmp_path}/plate_marks.parquet")
+    rectified = rows_of(plates.plate_quad_rectify(spark, str(tmp_path)))
+    assert [row[2:] for row in rectified] == [(*sum(corners, ()), 10, 4)] * 3
 
 
 @pytest.mark.parametrize(
@@ -78,8 +87,10 @@ def test_corners_get_their_roles_whatever_the_written_order(spark):
     ids=["rectangle", "beyond the photo", "self-crossing", "collapsed"],
 )
 def test_masks_hold_the_pixels_that_the_spatial_join_finds(spark, outline, runs):
-    shapes = outline_table(spark, outline)
-    assert shapes.selectExpr(outlines.mask_runs_sql("outline", "6", "5")).first()[0] == runs
-    pixels = spark.range(30).selectExpr("0 AS id", "double(id % 6) AS x", "double(id div 6) AS y")
-    inside = points_in_outlines(pixels, shapes, ["id"]).select("y", "x")
+    records = parse_marks(marks_of(spark, outline))
+    photo = spark.createDataFrame([("a.jpg", 6, 5)], "file_path string, width int, height int")
+    assert plates.detector_targets(records, photo).first().masks == [runs]
+    points = [("a.jpg", float(x), float(y)) for x in range(6) for y in range(5)]
+    pixels = spark.createDataFrame(points, "file_path string, x double, y double")
+    inside = plates.points_in_plates(pixels, records.select("file_path", F.inline("plates"))).select("y", "x")
     assert rows_of(inside) == [(y, x) for y, start, stop in runs for x in range(start, stop)]

@@ -5,13 +5,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fitloom.operators import series
-from fitloom.operators.bent_curves import fit_curve
-from fitloom.plans.series import GOALS, HORIZON, series_bent_forecast
+from fitloom.plans import series
+from fitloom.plans.series import CSV_READ_OPTIONS, CSV_SCHEMA, HORIZON, fit_curve, series_bent_forecast
 from fitloom.plans.series_sql import FITTED_HISTORY
-from fitloom.sources.series_csv import read_list_files, read_series_csv, write_series_csv
-from fitloom.sources.tables import read_table
+from fitloom.sources.schemas import PERF_SERIES
 from tests.support import assert_same_table, rows_of, run_sql
 
 
@@ -21,16 +20,27 @@ def squared_error(x: np.ndarray, y: np.ndarray, *knots: float) -> float:
 
 
 def test_every_value_survives_the_csv_files(spark, awkward, tmp_path):
-    lists = read_table(spark, awkward, "perf_series")
-    write_series_csv(lists, f"{tmp_path}/csv")
-    assert_same_table(read_series_csv(spark, f"{tmp_path}/csv").select(*lists.columns).toArrow(), lists.toArrow())
+    lists = spark.read.parquet(f"{awkward}/perf_series.parquet")
+    series.series_csv_load(spark, awkward, str(tmp_path))
+    exported = spark.read.schema(CSV_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{tmp_path}/csv")
+    assert_same_table(exported.select(*lists.columns).toArrow(), lists.toArrow())
     assert all(path.read_text().startswith('"",edition,') for path in tmp_path.glob("csv/*.csv"))
 
 
 def test_a_list_in_a_file_of_its_own_is_forecast(spark, tmp_path):
     (tmp_path / "list.csv").write_text(",date,top,bottom,sum\n0,12/2019,1,1e7,9\n1,06/2020,1000,1e7,9\n")
-    trends = series.log_trends(series.monthly_values(read_list_files(spark, str(tmp_path))))
-    reached = [row[1:4] for row in rows_of(series.milestones(trends, GOALS, HORIZON))]
+    report = series.series_forecast_report(spark, "", csv_dir=f"{tmp_path}/list.csv")
+    assert len({row.list_id for row in report.collect()} - {None}) == 1
+    assert [row[1:] for row in rows_of(report)[:2]] == [
+        pytest.approx((336, 2021.0, 1e6, 1e7)),
+        pytest.approx((342, 2021.5, 1e9, 1e7)),
+    ]
+
+
+def test_a_trend_that_lands_exactly_on_its_goal_reaches_it(spark, tmp_path):
+    rows = [(1, 0, "12/2019", 1.0, 1e7, 9.0), (1, 1, "06/2020", 1000.0, 1e7, 9.0)]
+    spark.createDataFrame(rows, PERF_SERIES).write.parquet(f"{tmp_path}/perf_series.parquet")
+    reached = [row[1:4] for row in rows_of(series.series_milestones(spark, str(tmp_path)))]
     assert reached == [("first", 342, 2021.5), ("last", 336, 2021.0)]
 
 
@@ -61,4 +71,4 @@ def test_bent_curves_gain_at_least_half_of_what_the_best_single_bend_gains(spark
         x, y = np.array(list(history), dtype=float), np.log(list(history.values()))
         error = np.square(y - np.log([curve[month].predicted for month in history])).sum()
         assert error <= (squared_error(x, y) + min(squared_error(x, y, knot) for knot in x)) / 2 + 1e-9
-    assert spark.read.parquet(f"{tmp_path}/curves").where("curve.loss >= 0").count() == len(curves)
+    assert spark.read.parquet(f"{tmp_path}/curves").where(F.col("curve.loss") >= 0).count() == len(curves)

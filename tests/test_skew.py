@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.operators.hot_keys import hot_keys, per_key, split_by_size
-from fitloom.operators.joins import broadcast_if_small, lookup_join
+from fitloom.operators.action_values import split_by_size
+from fitloom.operators.skew import broadcast_if_small, hot_keys, per_key
+from fitloom.plans.hashing import vector_key_distances
 from tests.support import final_plan
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -12,19 +13,23 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 @pytest.fixture
 def facts(spark):
-    return spark.range(0, 30_000, 1, 6).selectExpr("xxhash64(id) AS id", "if(id % 10 = 0, id, 1) AS key")
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1)
+    return spark.range(0, 30_000, 1, 6).select(F.xxhash64("id").alias("id"), key.alias("key"))
 
 
-def test_a_hot_key_is_split_even_when_the_lookup_was_grouped_by_it(facts, configure):
+def test_a_hot_key_is_split_even_when_the_lookup_was_grouped_by_it(spark, facts, configure, tmp_path):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    joined = lookup_join(facts, facts.groupBy("key").count(), ["key"])
-    assert "skew=true" in final_plan(joined)
-    assert joined.agg(F.sum("count")).first()[0] == 27_000**2 + 3_000
+    features = F.array_repeat(F.lit(1.0), 32).alias("features")
+    vectors = facts.select(F.col("id").alias("vec_id"), F.col("key").alias("dataset_id"), features)
+    vectors.write.parquet(f"{tmp_path}/feature_vectors.parquet")
+    distances = vector_key_distances(spark, str(tmp_path))
+    assert "skew=true" in final_plan(distances)
+    assert distances.groupBy("key_id").count().agg(F.sum(F.col("count") ** 2)).first()[0] == 27_000**2 + 3_000
 
 
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
@@ -42,9 +47,9 @@ def test_split_by_size_loses_no_row(facts):
     assert split_by_size(facts, ["key"], 27_000)[1] is None
 
 
-@pytest.mark.parametrize(("key", "hot"), [("nullif(key, 10)", [1]), ("nullif(key, 1)", [None]), ("id", [])])
-def test_every_row_is_computed_once_as_hot_or_as_ordinary(facts, key, hot):
-    rows = facts.selectExpr(f"{key} AS key")
+@pytest.mark.parametrize(("column", "nulled", "hot"), [("key", 10, [1]), ("key", 1, [None]), ("id", 0, [])])
+def test_every_row_is_computed_once_as_hot_or_as_ordinary(facts, column, nulled, hot):
+    rows = facts.select(F.nullif(column, F.lit(nulled)).alias("key"))
     computed = per_key(rows, "key", lambda part, is_hot: part.withColumn("is_hot", F.lit(is_hot)))
     assert hot_keys(rows, "key") == hot
     assert computed.agg(F.count("*"), F.count_if("is_hot")).first() == (30_000, 27_000 if hot else 0)

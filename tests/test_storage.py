@@ -1,11 +1,14 @@
 """Results go to the shared folder and never replace what is already there."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from fitloom import storage
+from fitloom.plans.landmarks import point_requests_load
+from tests.support import rows_of
 
 
 def session_without_shared_folder(master: str) -> SimpleNamespace:
@@ -13,32 +16,31 @@ def session_without_shared_folder(master: str) -> SimpleNamespace:
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
-def test_runs_and_checkpoints_live_in_the_configured_folder(spark):
+def test_runs_and_checkpoints_live_in_the_configured_folder(spark, sample):
     shared = spark.conf.get("spark.checkpoint.dir")
-    folders = {storage.run_folder(spark, "job") for _ in range(2)}
-    assert len(folders) == 2 and all(folder.startswith(shared) for folder in folders)
-    assert storage.checkpoint(spark.range(3)).count() == 3
+    assert storage.ensure_checkpoint_dir(spark) == shared
+    folders = {Path(point_requests_load(spark, sample).inputFiles()[0]).parents[2] for _ in range(2)}
+    assert len(folders) == 2 and all(folder.parent == Path(f"file:{shared}") for folder in folders)
+    assert spark.range(3).checkpoint().count() == 3
     assert storage.matching_paths(spark, f"{shared}/*/rdd-*")
 
 
 def test_only_a_local_session_falls_back_to_a_temporary_folder():
-    assert storage.shared_folder(session_without_shared_folder("local[2]"))
+    assert storage.ensure_checkpoint_dir(session_without_shared_folder("local[2]"))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(session_without_shared_folder("yarn"))
+        storage.ensure_checkpoint_dir(session_without_shared_folder("yarn"))
 
 
-def test_existing_paths_are_never_overwritten(spark, tmp_path):
-    storage.save_table(spark.range(3), f"{tmp_path}/table")
-    storage.write_bytes(spark, f"{tmp_path}/file", b"first")
-    with pytest.raises(AnalysisException):
-        storage.save_table(spark.range(5), f"{tmp_path}/table")
-    with pytest.raises(OSError):
-        storage.write_bytes(spark, f"{tmp_path}/file", b"second")
-    assert storage.read_bytes(spark, f"{tmp_path}/file") == b"first"
+def test_existing_paths_are_never_overwritten(spark, sample, awkward, tmp_path):
+    first = point_requests_load(spark, sample, str(tmp_path))
+    rows = rows_of(first)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        point_requests_load(spark, awkward, str(tmp_path))
+    assert rows_of(first) == rows
 
 
 def test_an_unfinished_version_is_skipped_and_its_number_not_reused(spark, tmp_path):
-    storage.write_bytes(spark, f"{storage.next_version(spark, str(tmp_path))}/done", b"")
+    spark.range(1).write.parquet(storage.next_version(spark, str(tmp_path)))
     (tmp_path / "version-000001").mkdir()
-    assert storage.latest_version(spark, str(tmp_path), "done").endswith("version-000000")
+    assert storage.latest_version(spark, str(tmp_path), storage.SUCCESS_MARKER).endswith("version-000000")
     assert storage.next_version(spark, str(tmp_path)).endswith("version-000002")

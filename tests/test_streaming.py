@@ -1,10 +1,9 @@
 """Streaming results equal the batch definitions, however the rows are cut and wherever the job fails."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 from unittest.mock import patch
 
@@ -12,32 +11,34 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from fitloom.plans import streams, streams_sql
-from fitloom.plans.regression import response_regression
-from fitloom.sources.tables import read_table, table_path
-from fitloom.streaming.aggregates import MeanRewardStream, PlateReadingStream, RolloutStatsStream
-from fitloom.streaming.learning import BestEpochStream, QLearningStream
-from fitloom.streaming.recent import CardCountStream, ReplayBufferStream
-from fitloom.streaming.sinks import BatchTable
-from fitloom.streaming.vectors import ScoringStream
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.plans.regression import GradientRegression
+from fitloom.storage import next_version
+from fitloom.streaming import jobs as streams
+from fitloom.streaming import jobs_sql as streams_sql
+from fitloom.streaming.tables import BatchTable
 from tests.brute_force import agent_q_tables, assert_q_table
 from tests.support import assert_matches_sql, rows_of, stored_rows
 
 JOBS = {
-    "mean reward": (MeanRewardStream, streams_sql.MEAN_REWARDS),
-    "rollout statistics": (RolloutStatsStream, streams_sql.NODE_STATISTICS),
-    "plate reading": (partial(PlateReadingStream, alphabet="0123456789ABCEHKMOPTXY"), streams_sql.DECODED_PHOTOS),
-    "card count": (CardCountStream, streams_sql.LAST_SHOES),
-    "best epoch": (BestEpochStream, streams_sql.BEST_EPOCHS),
-    "replay buffer": (partial(ReplayBufferStream, capacity=37), f"FROM ({streams_sql.BUFFERED_STEPS}) WHERE age < 37"),
+    "mean reward": (streams.stream_mean_reward, "agent_steps", streams_sql.MEAN_REWARDS),
+    "rollout statistics": (streams.stream_rollout_stats, "search_rollouts", streams_sql.NODE_STATISTICS),
+    "plate reading": (streams.stream_plate_reading, "plate_detections", streams_sql.DECODED_PHOTOS),
+    "card count": (streams.stream_card_count, "card_draws", streams_sql.LAST_SHOES),
+    "best epoch": (streams.stream_best_epoch, "loss_log", streams_sql.BEST_EPOCHS),
+    "replay buffer": (
+        partial(streams.stream_replay_buffer, capacity=37),
+        "agent_steps",
+        f"FROM ({streams_sql.BUFFERED_STEPS}) WHERE age < 37",
+    ),
 }
 
 
-def deliver(rows: pa.Table, inbox: Path) -> str:
+def deliver(rows: pa.Table, inbox: Path) -> None:
     inbox.mkdir(exist_ok=True)
     pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
-    return str(inbox)
 
 
 @contextmanager
@@ -54,14 +55,17 @@ def crash_after_first_write(batch: int) -> Iterator[None]:
         yield
 
 
-def run_with_a_crash(new_job, rows: pa.Table, inbox: Path) -> None:
-    """Deliver the rows in three parts to fresh instances. The second batch fails once."""
-    for number, (start, stop) in enumerate(pairwise([0, len(rows) // 5, len(rows) * 2 // 3, len(rows)])):
-        deliver(rows[start:stop], inbox)
-        if number == 1:
-            with crash_after_first_write(number):
-                new_job().catch_up(str(inbox))
-        new_job().catch_up(str(inbox))
+def run_with_a_crash(run_job: Callable[[], DataFrame], rows: pa.Table, inbox: Path) -> DataFrame:
+    """Deliver the rows in three parts, running the job after each. The second batch fails once."""
+    first_cut, second_cut = len(rows) // 5, len(rows) * 2 // 3
+    deliver(rows[:first_cut], inbox)
+    run_job()
+    deliver(rows[first_cut:second_cut], inbox)
+    with crash_after_first_write(1):
+        run_job()
+    run_job()
+    deliver(rows[second_cut:], inbox)
+    return run_job()
 
 
 def timely(steps: list[dict]) -> list[dict]:
@@ -71,11 +75,10 @@ def timely(steps: list[dict]) -> list[dict]:
 @pytest.mark.parametrize("name", JOBS)
 def test_rows_in_any_order_count_once_through_restarts_and_a_crash(spark, configure, awkward, tmp_path, name):
     configure({"spark.sql.shuffle.partitions": 2})
-    job_class, sql = JOBS[name]
-    new_job = partial(job_class, spark, f"{tmp_path}/job")
-    rows = pq.read_table(table_path(awkward, new_job().source_table))
-    run_with_a_crash(new_job, rows, tmp_path / "inbox")
-    assert_matches_sql(new_job().result(), sql, awkward)
+    job, table, sql = JOBS[name]
+    run_job = partial(job, spark, str(tmp_path), f"{tmp_path}/job")
+    result = run_with_a_crash(run_job, pq.read_table(f"{awkward}/{table}.parquet"), tmp_path / f"{table}.parquet")
+    assert_matches_sql(result, sql, awkward)
 
 
 def test_streamed_q_learning_equals_a_replay_of_the_timely_steps(spark, any_tables):
@@ -84,18 +87,25 @@ def test_streamed_q_learning_equals_a_replay_of_the_timely_steps(spark, any_tabl
 
 
 def test_q_learning_survives_a_crash_and_goes_on_after_it_was_finished(spark, awkward, tmp_path):
-    steps = pq.read_table(table_path(awkward, "agent_steps"))
+    steps = pq.read_table(f"{awkward}/agent_steps.parquet")
     steps = pa.concat_tables([steps, steps]).sort_by("received_at")
     early, late = steps[:-701], steps[-701:]
-    new_job = partial(QLearningStream, spark, f"{tmp_path}/job", 0.3, 0.9)
+    run_job = partial(streams.stream_q_learning, spark, str(tmp_path), f"{tmp_path}/job", 0.3, arrives_in_order=True)
+
+    learned = run_with_a_crash(run_job, early, tmp_path / "agent_steps.parquet")
+    assert_q_table(learned, *agent_q_tables(timely(early.to_pylist()), 0.3, 0.9))
+
+    deliver(late, tmp_path / "agent_steps.parquet")
+    assert_q_table(run_job(), *agent_q_tables(timely(steps.to_pylist()), 0.3, 0.9))
 
-    run_with_a_crash(new_job, early, tmp_path / "inbox")
-    new_job().finish()
-    assert_q_table(new_job().result(), *agent_q_tables(timely(early.to_pylist()), 0.3, 0.9))
 
-    new_job().catch_up(deliver(late, tmp_path / "inbox"))
-    new_job().finish()
-    assert_q_table(new_job().result(), *agent_q_tables(timely(steps.to_pylist()), 0.3, 0.9))
+def test_interrupted_q_learning_over_a_stored_table_ignores_a_half_written_delivery(spark, awkward, tmp_path):
+    steps = pq.read_table(f"{awkward}/agent_steps.parquet").sort_by("received_at")
+    with crash_after_first_write(0):
+        streams.stream_q_learning(spark, awkward, str(tmp_path), 0.3)
+    deliver(steps[-50:], tmp_path / "input" / "version-000001")
+    learned = streams.stream_q_learning(spark, awkward, str(tmp_path), 0.3)
+    assert_q_table(learned, *agent_q_tables(timely(steps.to_pylist()), 0.3, 0.9))
 
 
 def test_an_interrupted_replay_is_completed_by_running_it_again(spark, sample, tmp_path):
@@ -105,24 +115,35 @@ def test_an_interrupted_replay_is_completed_by_running_it_again(spark, sample, t
 
 
 def test_a_partitioned_table_streams_with_its_partition_column(spark, awkward, tmp_path):
-    read_table(spark, awkward, "agent_steps").write.partitionBy("phase").parquet(table_path(tmp_path, "agent_steps"))
+    steps = spark.read.parquet(f"{awkward}/agent_steps.parquet")
+    steps.write.partitionBy("phase").parquet(f"{tmp_path}/agent_steps.parquet")
     assert_matches_sql(streams.stream_mean_reward(spark, str(tmp_path)), streams_sql.MEAN_REWARDS, awkward)
 
 
 def test_scoring_resumes_without_repeating_predictions(spark, awkward, tmp_path):
-    response_regression().fit(read_table(spark, awkward, "feature_vectors")).saveLatest(f"{tmp_path}/model")
-    new_job = partial(ScoringStream, spark, f"{tmp_path}/job", f"{tmp_path}/model")
-    vectors = pq.read_table(table_path(awkward, "feature_vectors"))
+    table_path = f"{awkward}/feature_vectors.parquet"
+    model = GradientRegression(labelCol="response", numFeatures=32).fit(spark.read.parquet(table_path))
+    model.save(next_version(spark, f"{tmp_path}/model"))
+    vectors = pq.read_table(table_path)
     for part in (vectors[:150], vectors[150:], vectors[:0]):
-        new_job().catch_up(deliver(part, tmp_path / "inbox"))
-    assert_matches_sql(new_job().result(), streams_sql.PREDICTIONS, awkward)
+        deliver(part, tmp_path / "feature_vectors.parquet")
+        predictions = streams.stream_linreg_scoring(spark, str(tmp_path), f"{tmp_path}/job", f"{tmp_path}/model")
+    assert_matches_sql(predictions, streams_sql.PREDICTIONS, awkward)
+
+
+def test_matching_resumes_against_the_same_collection_without_repeating_pairs(spark, awkward, tmp_path):
+    with crash_after_first_write(1):
+        streams.stream_lsh_matches(spark, awkward, str(tmp_path))
+    resumed = rows_of(streams.stream_lsh_matches(spark, awkward, str(tmp_path)))
+    assert resumed and resumed == rows_of(streams.stream_lsh_matches(spark, awkward))
+    assert len(list(tmp_path.glob("collection/version-*"))) == 1
 
 
 def test_a_batch_table_upserts_takes_snapshots_and_ignores_unfinished_writes(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "key bigint, value int", ["key"], snapshot_every=3)
     assert table.read().isEmpty()
     for batch_id in range(4):
-        table.commit(spark.range(batch_id, batch_id + 2).selectExpr("id AS key", f"{batch_id} AS value"), batch_id)
+        table.commit(spark.range(batch_id, batch_id + 2).toDF("key").withColumn("value", F.lit(batch_id)), batch_id)
     (tmp_path / "batch-000000000003-0001-changes").mkdir()
 
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]

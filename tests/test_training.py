@@ -1,13 +1,12 @@
-"""Splits, batches, samples and the metrics log."""
+"""Splits, batches and the metrics log."""
 
 import random
-from collections import Counter
 
 import pytest
 
-from fitloom.operators.metrics import append_metrics
-from fitloom.operators.sampling import positional_split, sample_per_key
+from fitloom.operators.ordering import positional_split
 from fitloom.plans.training import epoch_losses, shuffled_batches
+from fitloom.sources.schemas import LOSS_LOG
 from tests.support import rows_of, stored_rows
 
 
@@ -15,7 +14,8 @@ from tests.support import rows_of, stored_rows
 def test_split_is_exact_over_the_whole_range_of_ids(spark, n):
     rng = random.Random(n)
     ids = sorted([-(2**63), 2**63 - 1, *range(4000), *(rng.randrange(2**40, 2**41) for _ in range(n))][:n])
-    split = positional_split(spark.createDataFrame([(i,) for i in ids], "id bigint"), "id")
+    rows = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    split = rows.withColumn("split_name", positional_split(rows, "id"))
     assert rows_of(split) == [(i, "train" if place < n * 4 // 5 else "val") for place, i in enumerate(ids, 1)]
 
 
@@ -38,13 +38,6 @@ def test_the_shuffle_depends_on_the_seed_but_not_on_partitioning(spark, sample,
     assert rows_of(shuffled_batches(spark, sample, seed=1)) != first
 
 
-def test_every_row_is_equally_likely_to_be_sampled(spark):
-    rows = spark.range(20_000).selectExpr("id div 10 AS key", "id % 10 AS item")
-    chosen = Counter(row.item for row in sample_per_key(rows, ["key"], ["item"], 3, seed=5).collect())
-    assert sum(chosen.values()) == 6000
-    assert all(abs(chosen[item] - 600) < 80 for item in range(10))
-
-
 def test_running_the_epoch_job_again_adds_nothing(spark, sample, tmp_path):
     first = rows_of(epoch_losses(spark, sample, str(tmp_path)))
     assert rows_of(epoch_losses(spark, sample, str(tmp_path))) == first
@@ -52,8 +45,10 @@ def test_running_the_epoch_job_again_adds_nothing(spark, sample, tmp_path):
 
 def test_only_new_epochs_are_appended(spark, tmp_path):
     def log(n_epochs: int, loss: float):
-        epochs = spark.range(n_epochs).selectExpr("1 AS training_id", "id AS epoch_no", f"{loss}D AS loss")
-        return append_metrics(epochs, f"{tmp_path}/metrics")
+        entries = [(epoch_no, 1, epoch_no, "val", 0, 8, loss, None) for epoch_no in range(n_epochs)]
+        spark.createDataFrame(entries, LOSS_LOG).write.parquet(f"{tmp_path}/{n_epochs}/loss_log.parquet")
+        return epoch_losses(spark, f"{tmp_path}/{n_epochs}", f"{tmp_path}/out")
 
     log(2, 0.5)
-    assert rows_of(log(3, 0.25)) == [(1, 0, 0.5), (1, 1, 0.5), (1, 2, 0.25)]
+    metrics = log(3, 0.25).select("training_id", "epoch_no", "val_loss")
+    assert rows_of(metrics) == [(1, 0, 0.5), (1, 1, 0.5), (1, 2, 0.25)]
