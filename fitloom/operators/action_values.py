@@ -311,8 +311,8 @@ def _backed_up(edges: DataFrame, values: DataFrame | None, keys: Sequence[str],
     if values is not None:
         states = values.groupBy(*keys, F.col("state_key").alias("next_state_key"))
         best = states.agg(F.max("q").alias("best"), F.count("*").alias("n_logged"))
-        # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
-        edges = edges.join(best.hint("rebalance"), [*keys, "next_state_key"], "left")
+        # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
+        edges = edges.join(best.repartition(F.xxhash64(*keys, "next_state_key")), [*keys, "next_state_key"], "left")
         all_logged = F.col("n_logged") >= F.col("next_actions")
         future = F.when(all_logged, F.col("best")).otherwise(F.greatest("best", F.lit(0.0)))
     q = F.sum(F.col("reward_sum") + float(gamma) * F.col("n_steps") * future) / F.sum("n_steps")

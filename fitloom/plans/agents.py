@@ -184,8 +184,9 @@ def _with_returns(steps: DataFrame, phase: str, hot: bool) -> DataFrame:
     if not hot:
         return visits.withColumn("episode_return", F.sum("earned").over(Window.partitionBy(*episode))).where(in_phase)
     returns = visits.where(F.col("earned") != 0).groupBy(*episode).agg(F.sum("earned").alias("episode_return"))
-    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
-    return visits.where(in_phase).join(returns.hint("rebalance"), episode, "left").fillna({"episode_return": 0.0})
+    # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
+    joined = visits.where(in_phase).join(returns.repartition(F.xxhash64(*episode)), episode, "left")
+    return joined.fillna({"episode_return": 0.0})
 
 
 def q_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,8 +316,8 @@ def epsilon_greedy_actions(spark: SparkSession, data_dir: str, epsilon: float =
     explored = F.shiftrightunsigned(F.xxhash64(F.lit(f"explore:{seed}"), "step_id"), 11) / 2.0**53 < epsilon
     random_action = F.pmod(F.xxhash64(F.lit(f"action:{seed}"), "step_id"), "n_actions").cast("int")
     greedy_action = F.coalesce("best_action", F.lit(STAND))
-    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
-    return tests.join(policy.hint("rebalance"), _STATE_KEYS, "left").select(
+    # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
+    return tests.join(policy.repartition(F.xxhash64(*_STATE_KEYS)), _STATE_KEYS, "left").select(
         "step_id",
         greedy_action.alias("greedy_action"),
         explored.alias("explored"),

@@ -326,10 +326,10 @@ def board_policy_lookup(spark: SparkSession, data_dir: str, out_dir: str | None
     test_moves = played_moves(referee(moves.where(F.col("agent_side") != 0)))
     n_free = F.length("state_key") - F.length(F.replace("state_key", F.lit(FREE_MARK)))
     random_place = F.pmod(F.xxhash64(F.lit(f"cell:{seed}"), "game_id", "move_no"), n_free).cast("int")
-    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
     return (
         test_moves.where(F.col("player") == F.col("agent_side"))
-        .join(policy.hint("rebalance"), state, "left")
+        .join(policy.repartition(F.xxhash64(*state)), state, "left")
         .select(
             "game_id",
             "move_no",

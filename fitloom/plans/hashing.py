@@ -492,8 +492,8 @@ def vector_key_distances(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("vec_id").alias("key_id"), F.min_by("features", "vec_id").alias("key_features")
     )
     model = HyperplaneLsh(numFeatures=N_FEATURES, numHashTables=N_TABLES).fit(vectors)
-    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
-    return vectors.join(keys.hint("rebalance"), "dataset_id").select(
+    # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
+    return vectors.join(keys.repartition(F.xxhash64("dataset_id")), "dataset_id").select(
         "vec_id",
         "key_id",
         cosine_distance("features", "key_features", N_FEATURES).alias("distance"),
@@ -553,9 +553,9 @@ def lsh_recall_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     )
     hashed_keys = keys.withColumn("key_codes", _codes_at_every_length("key_features"))
     same_code = F.zip_with("codes", "key_codes", lambda ours, theirs: ours == theirs)
-    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
     compared = (
-        vectors.join(hashed_keys.hint("rebalance"), "dataset_id")
+        vectors.join(hashed_keys.repartition(F.xxhash64("dataset_id")), "dataset_id")
         .where(F.col("vec_id") != F.col("key_id"))
         .withColumn("codes", _codes_at_every_length("features"))
         .withColumn("distance", cosine_distance("features", "key_features", N_FEATURES))

@@ -437,16 +437,20 @@ def landmark_blend_submission(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _point_errors(lines: DataFrame, predictions: DataFrame, images: DataFrame) -> DataFrame:
-    """``model_name, line_no, point_no, error_x, error_y``: prediction minus annotation, in crop coordinates."""
+    """``model_name, line_no, point_no, error_x, error_y``: prediction minus annotation, in crop coordinates.
+
+    Samples are spread by line before each becomes 971 rows, so a photo that many lines name burdens no single task.
+    """
     predicted = _latest_predictions(predictions).join(crop_geometry(images), "file_path")
     point_no = F.col("point_no")
     true_x = F.get("coords", 2 * point_no) * F.col("scale_coef") - F.col("margin_x")
     true_y = F.get("coords", 2 * point_no + 1) * F.col("scale_coef") - F.col("margin_y")
-    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
     return (
         parse_annotations(lines)
         .where(F.col("status") == "ok")
-        .join(predicted.hint("rebalance"), "file_path")
+        .join(predicted.repartition(F.xxhash64("file_path")), "file_path")
+        .repartition("model_name", "line_no")
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))))
         .withColumns({"error_x": F.get("xs", point_no) - true_x, "error_y": F.get("ys", point_no) - true_y})
         .select("model_name", "line_no", "point_no", "error_x", "error_y")

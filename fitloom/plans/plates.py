@@ -370,10 +370,10 @@ def detection_threshold_fallback(
         .when(F.col("is_sure").isNotNull() & (score > near), "near")
         .when(F.col("is_sure").isNull() & (score > fallback), "fallback")
     )
-    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
     return (
         candidates.distinct()
-        .join(sure_photos.hint("rebalance"), "file_path", "left")
+        .join(sure_photos.repartition(F.xxhash64("file_path")), "file_path", "left")
         .select("det_id", "file_path", "score", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

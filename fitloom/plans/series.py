@@ -104,10 +104,10 @@ def series_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .when(F.col("row_no") < F.col("latest_row"), "replaced")
         .otherwise("ok")
     )
-    # Spark splits a skewed join only if both sides come straight from a shuffle, which the hint sees to.
+    # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
     checked = (
         rows.distinct()
-        .join(latest.hint("rebalance"), ["list_id", "month_index"], "left")
+        .join(latest.repartition(F.xxhash64("list_id", "month_index")), ["list_id", "month_index"], "left")
         .select("list_id", "row_no", "month_index", status.alias("status"), *_GFLOPS_COLUMNS)
     )
     checked.write.partitionBy("status").parquet(f"{out_dir}/rows")

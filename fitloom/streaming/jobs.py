@@ -251,17 +251,19 @@ def _deliver_in_arrival_order(steps: DataFrame, inbox: str) -> Iterator[str]:
     After each, yields the pattern that matches all complete deliveries. Those of an earlier call are not repeated:
     delivering goes on after the last row that is there.
     """
-    spark, received = steps.sparkSession, F.unix_micros("received_at")
+    spark, received = steps.sparkSession, F.col("received_at")
     names = [marker.split("/")[-2] for marker in matching_paths(spark, f"{inbox}/*/{SUCCESS_MARKER}")]
     if names:
         delivered = f"{inbox}/{{{','.join(names)}}}"
         yield delivered
-        steps = steps.where(received > spark.read.parquet(delivered).agg(F.max(received)).first()[0])
-    shares = [cut / N_BATCHES for cut in range(1, N_BATCHES + 1)]
-    for cut in sorted(set(steps.agg(F.percentile_approx(received, shares, 100)).first()[0] or ())):
-        path = next_version(spark, inbox)
-        steps.where(received <= cut).write.options(**MARK_SUCCESS).parquet(path)
-        steps, names = steps.where(received > cut), [*names, path.split("/")[-1]]
+        (last_micros,) = spark.read.parquet(delivered).agg(F.max(F.unix_micros(received))).first()
+        steps = steps.where(received > F.timestamp_micros(F.lit(last_micros)))
+    shares = [delivery / N_BATCHES for delivery in range(1, N_BATCHES + 1)]
+    (cuts,) = steps.agg(F.percentile_approx(F.unix_micros(received), shares, 100)).first()
+    for cut in sorted(set(cuts or ())):
+        path, is_in = next_version(spark, inbox), received <= F.timestamp_micros(F.lit(cut))
+        steps.where(is_in).write.options(**MARK_SUCCESS).parquet(path)
+        steps, names = steps.where(~is_in), [*names, path.split("/")[-1]]
         yield f"{inbox}/{{{','.join(names)}}}"
 
 

@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from fitloom.storage import MARK_SUCCESS, SUCCESS_MARKER, latest_version, matching_paths, next_version
 
 N_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 SNAPSHOT_EVERY = 32
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
 def streamable_folder(spark: SparkSession, table_path: str, staging_dir: str) -> tuple[str, int]:
-    """The folder from which to stream a table, and how many files per batch give about three batches.
+    """The folder from which to stream a table, and its files per batch: a third of them, at most 10,000.
 
     A table that is a folder is streamed in place, and files that are added to it later are new input. Spark cannot
     stream a single file, so such a table is cut into a few under ``staging_dir``, once.
@@ -29,7 +30,7 @@ def streamable_folder(spark: SparkSession, table_path: str, staging_dir: str) ->
             writer.parquet(next_version(spark, staging_dir))
         folder = latest_version(spark, staging_dir, SUCCESS_MARKER)
         files = spark.read.format("binaryFile").load(folder).inputFiles()
-    return folder, max(math.ceil(len(files) / N_BATCHES), 1)
+    return folder, min(max(math.ceil(len(files) / N_BATCHES), 1), MAX_FILES_PER_BATCH)
 
 
 @dataclass(frozen=True)
