@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
@@ -16,6 +16,14 @@ VECTOR = "_vector"
 SAVED_STAGE = "metadata/part-*"
 
 
+class _StageWriter(DefaultParamsWriter):
+    """Writes Spark ML's usual metadata file from a literal. The default writer starts a Python worker per core."""
+
+    def saveImpl(self, path: str) -> None:
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+        self.sparkSession.range(1, numPartitions=1).select(F.lit(metadata)).write.text(f"{path}/metadata")
+
+
 class VectorStage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """A Spark ML stage over one vector column: a numeric array, or dense and sparse ML vectors.
 
@@ -40,6 +48,9 @@ class VectorStage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParam
         """Set any parameters by name."""
         return self._set(**params)
 
+    def write(self) -> DefaultParamsWriter:
+        return _StageWriter(self)
+
     def _with_vector(self, df: DataFrame) -> DataFrame:
         """Add the input column as ``array<double>`` under the name VECTOR, refusing other types."""
         name = self.getInputCol()

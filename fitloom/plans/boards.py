@@ -276,6 +276,22 @@ def board_signed_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def board_winning_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cells decide games: per board and cell, how often the winner or the loser held it when a game was won."""
+    games = referee(spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet"))
+    cell, n_cols, owner = F.col("cell"), F.col("n_cols"), F.col("mark").cast("int") - 1
+    return (
+        games.where(F.col("ending") == "win")
+        .select(*BOARD_KEYS, "winner", F.posexplode(F.split("final_key", "")).alias("cell", "mark"))
+        .groupBy(*BOARD_KEYS, (cell / n_cols).cast("int").alias("row_i"), (cell % n_cols).alias("col_j"))
+        .agg(
+            F.count("*").alias("n_games"),
+            F.count_if(owner == F.col("winner")).alias("winner_held"),
+            F.count_if(owner == -F.col("winner")).alias("loser_held"),
+        )
+    )
+
+
 def board_q_learning(
     spark: SparkSession,
     data_dir: str,
@@ -385,7 +401,7 @@ def dueling_q_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _td_errors(moves: DataFrame, gamma: float) -> DataFrame:
+def _td_errors(moves: DataFrame, gamma: float, reward_scale: float) -> DataFrame:
     """The own transitions that a network played, with the move's value ``q``, its ``td_target`` and ``abs_error``.
 
     Each move's scores are reduced to two numbers, its own value and the best one, before the games are gathered.
@@ -402,17 +418,17 @@ def _td_errors(moves: DataFrame, gamma: float) -> DataFrame:
     future = F.when(F.col("done"), 0.0).otherwise(gamma * F.col("next_move.best_value"))
     return (
         own_transitions(referee(valued, "own_value", "best_value"))
-        .withColumns({"q": F.col("move.own_value"), "td_target": F.col("reward") / REWARD_SCALE + future})
+        .withColumns({"q": F.col("move.own_value"), "td_target": F.col("reward") / reward_scale + future})
         .withColumn("abs_error", F.abs(F.col("q") - F.col("td_target")))
         .where(F.col("abs_error").isNotNull())
         .select("run_id", "player", "game_id", "move_no", "q", "td_target", "abs_error")
     )
 
 
-def td_targets(spark: SparkSession, data_dir: str, gamma: float = 1.0) -> DataFrame:
+def td_targets(spark: SparkSession, data_dir: str, gamma: float = 1.0, reward_scale: float = REWARD_SCALE) -> DataFrame:
     """The temporal-difference target and error of every transition that a network played."""
     moves = spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet")
-    return _td_errors(moves, gamma).drop("run_id", "player")
+    return _td_errors(moves, gamma, reward_scale).drop("run_id", "player")
 
 
 def td_minibatch_loss(
@@ -422,6 +438,7 @@ def td_minibatch_loss(
     batch_size: int = BATCH_SIZE,
     seed: int = SEED,
     gamma: float = 1.0,
+    reward_scale: float = REWARD_SCALE,
 ) -> DataFrame:
     """Fill each network player's replay memory from self-play, draw a batch from it and measure the mean error.
 
@@ -429,7 +446,7 @@ def td_minibatch_loss(
     history is trimmed per salt first, in rounds with ever fewer salts. No batch is drawn from a memory that is short.
     """
     moves = spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet")
-    errors = _td_errors(moves.where(F.col("agent_side") == 0), gamma)
+    errors = _td_errors(moves.where(F.col("agent_side") == 0), gamma, reward_scale)
     memory = errors.withColumn("draw", F.xxhash64(F.lit(f"minibatch:{seed}"), "game_id", "move_no"))
 
     salts, n_salts = [], int(spark.conf.get("spark.sql.shuffle.partitions"))

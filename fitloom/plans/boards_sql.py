@@ -111,3 +111,13 @@ TD_TARGETS = f"""{_GAMES}
 SELECT game_id, move_no, action_values[cell + 1] AS q, reward / 11 + if(done, 0, list_max(next_values)) AS td_target,
        abs(q - td_target) AS abs_error
 FROM transitions WHERE cell IS NOT NULL AND action_values IS NOT NULL AND (done OR next_values IS NOT NULL)"""
+
+WINNING_CELLS = f"""
+SELECT n_rows, n_cols, n_win, (cell // n_cols)::INT AS row_i, (cell % n_cols)::INT AS col_j, count(*) AS n_games,
+       count(*) FILTER (final_key[cell + 1] = if(reward = 1, '2', '0')) AS winner_held,
+       count(*) FILTER (final_key[cell + 1] = if(reward = 1, '0', '2')) AS loser_held
+FROM (
+    SELECT *, unnest(range(n_rows * n_cols)) AS cell
+    FROM ({OUTCOMES}) JOIN (SELECT DISTINCT game_id, n_rows, n_cols, n_win FROM board_moves) USING (game_id)
+    WHERE ending = 'win')
+GROUP BY ALL"""

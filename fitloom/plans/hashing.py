@@ -85,6 +85,8 @@ def _bucket_codes(vectors: np.ndarray, planes: np.ndarray, bits: int) -> np.ndar
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1. Zero rows stay zero, which puts them at cosine distance 1 from everything."""
+    # Scaling by a power of two first is exact, and keeps the squares of huge and tiny entries within range.
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
     return matrix / np.where(norms > 0, norms, 1.0)[:, None]
 

@@ -450,7 +450,7 @@ def _point_errors(lines: DataFrame, predictions: DataFrame, images: DataFrame) -
         parse_annotations(lines)
         .where(F.col("status") == "ok")
         .join(predicted.repartition(F.xxhash64("file_path")), "file_path")
-        .repartition("model_name", "line_no")
+        .repartition("line_no")
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))))
         .withColumns({"error_x": F.get("xs", point_no) - true_x, "error_y": F.get("ys", point_no) - true_y})
         .select("model_name", "line_no", "point_no", "error_x", "error_y")
@@ -489,6 +489,34 @@ def landmark_validation_loss(spark: SparkSession, data_dir: str, batch_size: int
     )
 
 
+def landmark_blend_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether blending pays, before a blend is submitted: its error on the annotated faces beside its models' error.
+
+    Faces are grouped by how many models predicted them. ``single_mse`` is the mean error of those models and
+    ``blend_mse`` that of their average, both in crop coordinates.
+    """
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    predictions = spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet")
+    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+
+    error_x, error_y = F.col("error_x"), F.col("error_y")
+    return (
+        _point_errors(lines, predictions, images)
+        .groupBy("line_no", "point_no")
+        .agg(
+            F.count("*").cast("int").alias("n_models"),
+            (F.avg(error_x * error_x + error_y * error_y) / 2).alias("single_error"),
+            ((F.avg(error_x) ** 2 + F.avg(error_y) ** 2) / 2).alias("blend_error"),
+        )
+        .groupBy("n_models")
+        .agg(
+            F.count_if(F.col("point_no") == 0).alias("n_samples"),
+            F.avg("single_error").alias("single_mse"),
+            F.avg("blend_error").alias("blend_mse"),
+        )
+    )
+
+
 def landmark_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which points each model misplaces most: the median and 95th percentile of the distance, from sketches."""
     lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")

@@ -103,3 +103,12 @@ inputs AS MATERIALIZED (
 SELECT file_path, (wx.o // 2)::INT AS point_no, (64 + list_dot_product(input, wx.w) + margin_x) * s / 128 AS x,
        (64 + list_dot_product(input, wy.w) + margin_y) * s / 128 AS y
 FROM weights wx JOIN weights wy ON wy.o = wx.o + 1 AND wx.o % 2 = 0, inputs"""
+
+BLEND_ERRORS = f"""
+SELECT n_models, count(DISTINCT line_no) AS n_samples, avg(single) / 2 AS single_mse,
+       avg(dx * dx + dy * dy) / 2 AS blend_mse
+FROM (
+    SELECT line_no, count(*)::INT AS n_models, avg(e.dx * e.dx + e.dy * e.dy) AS single,
+           avg(e.dx) AS dx, avg(e.dy) AS dy
+    FROM ({POINT_ERRORS}) e GROUP BY line_no, point_no)
+GROUP BY n_models"""

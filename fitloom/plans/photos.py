@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import all_finite
+from fitloom.operators.skew import broadcast_if_small
 from fitloom.plans.landmarks import CROP_SIZE, N_PIXEL_ENTRIES, crop_geometry
 from fitloom.plans.plates import clip_negative, order_corners, parse_marks
 from fitloom.sources.photos import decode_photo, encode_photo
@@ -24,6 +25,8 @@ THUMBNAIL_SIDE = 8
 STORED_CHANNELS = ("blue", "green", "red")
 PLATE_WIDTH, PLATE_HEIGHT = 320, 64
 UNIT_SQUARE = np.array([(0, 0), (1, 0), (1, 1), (0, 1)], dtype=float)
+# Up to this many annotations go to their photos, so that the photos need not be shuffled.
+MAX_BROADCAST_RECORDS = 20_000
 
 _QUAD_TYPE = "array<struct<x: double, y: double>>"
 _MAX_OVERSAMPLING = 2
@@ -192,7 +195,8 @@ def cut_crops(photos: DataFrame, regions: DataFrame) -> DataFrame:
                 yield rows.append_column("content", pa.array(crops, pa.binary()))
 
     together = [name for name in ("file_path", "mark_id") if name in regions.columns]
-    wanted = regions.groupBy(*together).agg(F.collect_list(F.struct(*regions.columns)).alias("regions"))
+    per_record = regions.groupBy(*together).agg(F.collect_list(F.struct(*regions.columns)).alias("regions"))
+    wanted, _ = broadcast_if_small(per_record, MAX_BROADCAST_RECORDS)
     joined = photos.join(wanted, "file_path").select("content", "regions")
     return joined.mapInArrow(cut, f"{regions.drop('quad').schema.toDDL()}, content binary")
 

@@ -20,7 +20,16 @@ from pyspark.sql.types import StructType
 
 from fitloom.operators.least_squares import METRICS_SCHEMA, Schedule, load_checkpoint, train_linear_layer
 from fitloom.operators.ordering import positional_split
-from fitloom.plans.photos import PLATE_HEIGHT, PLATE_WIDTH, UNIT_SQUARE, cut_crops, plate_regions, resample
+from fitloom.operators.skew import broadcast_if_small
+from fitloom.plans.photos import (
+    MAX_BROADCAST_RECORDS,
+    PLATE_HEIGHT,
+    PLATE_WIDTH,
+    UNIT_SQUARE,
+    cut_crops,
+    plate_regions,
+    resample,
+)
 from fitloom.plans.plates import N_STEPS, PLATE_LABEL, detector_targets, encode_text, parse_marks, read_alphabet
 from fitloom.sources.photos import decode_photo
 from fitloom.sources.schemas import IMAGE_FILES, PLATE_MARKS
@@ -169,9 +178,9 @@ def train_plate_networks(
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
     records, split_name = parse_marks(marks), positional_split(marks, "mark_id").alias("split_name")
 
-    masked_photos = photos.join(detector_targets(records, images), "file_path").select(
-        split_name, "mark_id", "content", F.flatten("masks").alias("runs")
-    )
+    masks = detector_targets(records, images).select("file_path", "mark_id", F.flatten("masks").alias("runs"))
+    masks, _ = broadcast_if_small(masks, MAX_BROADCAST_RECORDS)
+    masked_photos = photos.join(masks, "file_path").select(split_name, "mark_id", "content", "runs")
     train_linear_layer(masked_photos, _detector_examples, _PATCH**2, 1, f"{model_dir}/detector", schedule)
 
     legible_plates = (

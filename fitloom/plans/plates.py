@@ -15,7 +15,7 @@ import math
 from importlib import resources
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import all_finite
@@ -581,6 +581,36 @@ def plate_reading_errors(spark: SparkSession, data_dir: str, alphabet_file: str
     return compared.withColumns({"verdict": verdict, "edits": F.levenshtein("truth", "reading")})
 
 
+def plate_character_confusions(spark: SparkSession, data_dir: str, alphabet_file: str | None = None) -> DataFrame:
+    """Which characters the text network mistakes for which, to tell what more training data should show.
+
+    A confident detection is compared, character by character, with the annotated plates that contain the centre of its
+    box and whose text is as long as its ``sum_text``. ``share`` is the part of an annotated character's occurrences.
+    """
+    detections = spark.read.schema(PLATE_DETECTIONS).parquet(f"{data_dir}/plate_detections.parquet")
+    score, box = F.col("score"), F.array("x_min", "y_min", "x_max", "y_max")
+    confident = detections.where((score > CONFIDENT_SCORE) & (score < math.inf) & all_finite(box, 4))
+    readings = (
+        with_decoded_texts(confident, read_alphabet(spark, alphabet_file))
+        .withColumn("x", (F.col("x_min").cast("double") + F.col("x_max")) / 2)
+        .withColumn("y", (F.col("y_min").cast("double") + F.col("y_max")) / 2)
+        .select("det_id", "file_path", "x", "y", F.explode(F.array("sum_text")).alias("reading"))
+        .distinct()
+    )
+    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    plates = parse_marks(marks).select("file_path", F.inline("plates")).where(F.length("text") > 0)
+
+    true_char, read_char = (F.substr(text, F.col("place"), F.lit(1)) for text in ("text", "reading"))
+    return (
+        points_in_plates(readings, plates)
+        .where(F.length("text") == F.length("reading"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text"))))
+        .groupBy(true_char.alias("true_char"), read_char.alias("read_char"))
+        .agg(F.count("*").alias("n_times"))
+        .withColumn("share", F.col("n_times") / F.sum("n_times").over(Window.partitionBy("true_char")))
+    )
+
+
 def plate_format_check(spark: SparkSession, data_dir: str, alphabet_file: str | None = None) -> DataFrame:
     """Flag annotated and read plates that break the letter and digit format.
 

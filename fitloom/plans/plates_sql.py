@@ -170,3 +170,15 @@ SELECT *, coalesce(list_aggregate(list_transform(range(length(plate_text)), lamb
 FROM (SELECT 'mark' AS origin, mark_id AS item_id, plate_no, plate_text FROM plates
       UNION ALL SELECT 'read', det_id, 0, sum_text FROM texts)
 WHERE plate_text IS NOT NULL"""
+
+CHARACTER_CONFUSIONS = f"""
+SELECT text[place] AS true_char, sum_text[place] AS read_char, count(*) AS n_times,
+       count(*) / sum(count(*)) OVER (PARTITION BY text[place]) AS share
+FROM (
+    SELECT plate_text AS text, sum_text, unnest(range(1, length(sum_text) + 1)) AS place
+    FROM ({CENTRES_IN_PLATES})
+    JOIN (SELECT mark_id, plate_no, plate_text FROM ({TEXT_SAMPLES}) WHERE boxed) USING (mark_id, plate_no)
+    JOIN ({DECODED_TEXTS}) USING (det_id)
+    SEMI JOIN (FROM plate_detections WHERE isfinite(score) AND score > 0.95) USING (det_id)
+    WHERE length(plate_text) = length(sum_text))
+GROUP BY text[place], sum_text[place]"""

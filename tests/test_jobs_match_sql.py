@@ -64,6 +64,7 @@ JOBS = {
     landmarks.landmark_submission: landmarks_sql.SUBMISSIONS,
     landmarks.landmark_blend_submission: landmarks_sql.BLENDED_SUBMISSION,
     landmarks.landmark_validation_loss: landmarks_sql.VALIDATION_LOSSES,
+    landmarks.landmark_blend_gain: landmarks_sql.BLEND_ERRORS,
     landmarks.landmark_batch_inference: landmarks_sql.PROBE_PREDICTIONS,
     plates.plate_marks_load: plates_sql.RECORD_STATUSES,
     plates.ocr_dataset_build: plates_sql.TEXT_SAMPLES,
@@ -76,6 +77,7 @@ JOBS = {
     plates.ctc_decode_crops: plates_sql.DECODED_TEXTS,
     plates.plate_reading: plates_sql.PHOTO_READINGS,
     plates.plate_reading_errors: plates_sql.READING_ERRORS,
+    plates.plate_character_confusions: plates_sql.CHARACTER_CONFUSIONS,
     plates.plate_format_check: plates_sql.FORMAT_CHECKS,
     blackjack.blackjack_settlement: blackjack_sql.SETTLEMENTS,
     blackjack.blackjack_strategy_value: blackjack_sql.STRATEGY_VALUES,
@@ -95,6 +97,7 @@ JOBS = {
     boards.board_own_transitions: boards_sql.OWN_TRANSITIONS,
     boards.board_win_shares: boards_sql.WIN_SHARES,
     boards.board_signed_curve: boards_sql.SIGNED_RATES,
+    boards.board_winning_cells: boards_sql.WINNING_CELLS,
     boards.board_value_iteration: boards_sql.SETTLED_VALUES,
     boards.dueling_q_values: boards_sql.DUELING_VALUES,
     boards.td_targets: boards_sql.TD_TARGETS,

@@ -81,6 +81,13 @@ def test_distances(spark):
     assert rows_of(row.select(*cosines, *hashes)) == [(0.333333333, 0, 1, 0, 1, 3)]
 
 
+def test_huge_and_tiny_multiples_of_a_vector_are_paired(spark):
+    multiples = [(i, [3 * factor, -4 * factor]) for i, factor in enumerate((1e-200, 1.0, 1e200))]
+    rows = spark.createDataFrame(multiples, "id bigint, features array<double>")
+    pairs = HyperplaneLsh().fit(rows).approxSelfJoin(rows, 0.05, "id")
+    assert rows_of(pairs) == [(0, 1, 0.0), (0, 2, 0.0), (1, 2, 0.0)]
+
+
 def test_a_reloaded_model_has_the_same_planes_and_settings(spark, tmp_path):
     rows = spark.sql("SELECT array(1F, 2F, 3F) AS features")
     model = HyperplaneLsh(seed=9).setNumHashTables(4).setBitsPerTable(2).fit(rows)
