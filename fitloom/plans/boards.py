@@ -443,7 +443,7 @@ def td_minibatch_loss(
     """Fill each network player's replay memory from self-play, draw a batch from it and measure the mean error.
 
     The memory is a player's latest ``capacity`` transitions. They are among the latest of their salt too, so a long
-    history is trimmed per salt first, in rounds with ever fewer salts. No batch is drawn from a memory that is short.
+    history is trimmed per salt first, in steps with ever fewer salts. No batch is drawn from a memory that is short.
     """
     moves = spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet")
     errors = _td_errors(moves.where(F.col("agent_side") == 0), gamma, reward_scale)

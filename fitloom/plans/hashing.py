@@ -50,6 +50,7 @@ TILE_ROWS = 4096
 MAX_BITS_PER_TABLE = 39
 
 _BUCKET_KEYS = ["table_no", "code"]
+_DIRECTION_BITS = 44
 # Cosines computed at a time: few enough to stay in the processor's cache.
 _COSINES_PER_PRODUCT = 1 << 16
 # The linear congruential generator specified for java.util.Random, so a seed gives the same planes as on the JVM.
@@ -128,6 +129,18 @@ def hash_distance(a: Column | str, b: Column | str, n_tables: int, bits_per_tabl
     return F.array_min(F.array(*per_table))
 
 
+def _pack(words: np.ndarray) -> pa.BinaryArray:
+    """Each row of a matrix of 64-bit words as a byte string."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(words))]
+    return pa.Array.from_buffers(pa.binary(8 * words.shape[1]), len(words), buffers).cast(pa.binary())
+
+
+def _unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The unit vectors and the codes in byte strings of equal length."""
+    words = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.int64).reshape(len(packed), -1)
+    return words.view(np.float64)[:, :width], words[:, width:]
+
+
 def _bucket_members(indexed: DataFrame, width: int) -> DataFrame:
     """One row per indexed vector and hash table. ``packed`` keeps only the codes of the earlier tables."""
     own_part = F.substring("packed", 1, 8 * (width + F.col("table_no")))
@@ -171,8 +184,8 @@ class _Tile:
     def __init__(self, members: pa.Table, width: int) -> None:
         ids = members["id"].to_numpy()
         by_id = np.argsort(ids)
-        packed = np.frombuffer(b"".join(members["packed"].to_numpy()), np.int64).reshape(len(ids), -1)[by_id]
-        self.ids, self.units, self.earlier_codes = ids[by_id], packed.view(np.float64)[:, :width], packed[:, width:]
+        units, earlier_codes = _unpack(members["packed"], width)
+        self.ids, self.units, self.earlier_codes = ids[by_id], units[by_id], earlier_codes[by_id]
         self.seekers, self.offers = (np.flatnonzero(members[role].to_numpy()[by_id]) for role in ("seeks", "offers"))
         self.is_diagonal = members["tile_row"][0] == members["tile_col"][0]
 
@@ -201,7 +214,7 @@ def _search_tiles(tiles: DataFrame, width: int, search: Callable[[_Tile], _Found
                     {"seeker_id": tile.ids[a[is_new]], "offer_id": tile.ids[b[is_new]], "distance": distances[is_new]}
                 )
 
-    by_tile = tiles.groupBy(*_BUCKET_KEYS, "tile_row", "tile_col")
+    by_tile = tiles.groupBy("code", "table_no", "tile_row", "tile_col")
     return by_tile.applyInArrow(search_tile, "seeker_id bigint, offer_id bigint, distance double")
 
 
@@ -301,10 +314,8 @@ class HyperplaneLshModel(Model, _LshParams):
             for batch in batches:
                 matrix = to_matrix(batch[VECTOR], planes.shape[1])
                 codes = _bucket_codes(matrix, planes, bits)
-                # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
-                words = np.ascontiguousarray(np.hstack([(_unit_rows(matrix) + 0.0).view(np.int64), codes]))
-                packed = pa.Array.from_buffers(pa.binary(8 * words.shape[1]), len(words), [None, pa.py_buffer(words)])
-                yield pa.record_batch({"id": batch["id"], "codes": to_lists(codes), "packed": packed.cast(pa.binary())})
+                packed = _pack(np.hstack([_unit_rows(matrix).view(np.int64), codes]))
+                yield pa.record_batch({"id": batch["id"], "codes": to_lists(codes), "packed": packed})
 
         return (
             self._with_vector(dataset)
@@ -363,11 +374,17 @@ class HyperplaneLshModel(Model, _LshParams):
     ) -> DataFrame:
         """``key_id, neighbour_id, distance, rank_no``: every key's ``k`` nearest bucket mates, lower id on ties.
 
-        Among equal neighbours only the lowest ids can ever rank, so the others are not compared. The result is the
-        same, and a large group of equal vectors costs linear rather than quadratic time.
+        Among neighbours that point the same way only the lowest ids can ever rank, so the others are not compared. The
+        result is the same, and a large group of equal or rescaled vectors costs linear rather than quadratic time.
         """
         width, n_wanted, steps_per_unit = self.getNumFeatures(), k + skipSelf, 10.0**DISTANCE_DECIMALS
 
+        # Rescaled copies differ in the last bits of their unit vectors, far below the decimals of a distance.
+        @F.arrow_udf("binary")
+        def direction(packed: pa.Array) -> pa.Array:
+            units, codes = _unpack(packed, width)
+            return _pack(np.hstack([np.rint(np.ldexp(units, _DIRECTION_BITS)).astype(np.int64), codes]))
+
         def nearest_in_tile(tile: _Tile) -> _Found:
             for seekers, offers, ranks in tile.cosines():
                 # One exact number per pair orders by rounded distance and then by id, so ties cost nothing extra.
@@ -383,9 +400,10 @@ class HyperplaneLshModel(Model, _LshParams):
         seeking = self.index(keys, idCol).withColumns({"seeks": F.lit(True), "offers": F.lit(False)})
         offered = (
             self.index(neighbors, idCol)
-            .withColumn("copy_no", F.row_number().over(Window.partitionBy("packed").orderBy("id")))
+            .withColumn("direction", F.md5(direction("packed")))
+            .withColumn("copy_no", F.row_number().over(Window.partitionBy("direction").orderBy("id")))
             .where(F.col("copy_no") <= n_wanted)
-            .drop("copy_no")
+            .drop("direction", "copy_no")
             .withColumns({"seeks": F.lit(False), "offers": F.lit(True)})
         )
         members = _bucket_members(seeking.unionByName(offered).checkpoint(), width)

@@ -462,6 +462,7 @@ def landmark_validation_loss(spark: SparkSession, data_dir: str, batch_size: int
 
     The latter is what a validation loop reports: it weighs a short last batch like a full one.
     """
+    ensure_checkpoint_dir(spark)
     lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
     predictions = spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
@@ -474,6 +475,7 @@ def landmark_validation_loss(spark: SparkSession, data_dir: str, batch_size: int
             (F.avg(error_x * error_x + error_y * error_y) / 2).alias("mse"),
             (F.avg(F.abs(error_x) + F.abs(error_y)) / 2).alias("mae"),
         )
+        .checkpoint()
     )
     return (
         running_sums(samples, ["model_name"], ["line_no"], {"samples": F.lit(1)})
@@ -527,8 +529,9 @@ def landmark_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     quantiles = F.percentile_approx(F.sqrt(error_x * error_x + error_y * error_y), [0.5, 0.95], _QUANTILE_ACCURACY)
     return (
         _point_errors(lines, predictions, images)
-        .groupBy("model_name", "point_no")
+        .groupBy("point_no", "model_name")
         .agg(F.count("*").alias("n"), quantiles[0].alias("p50"), quantiles[1].alias("p95"))
+        .select("model_name", "point_no", "n", "p50", "p95")
     )
 
 

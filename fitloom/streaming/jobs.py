@@ -52,6 +52,21 @@ MAX_DELAY_SECONDS = 3600
 _ROWS_BETWEEN_TRIMS = 250_000
 
 
+def _thin_out_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row per id in every Arrow batch.
+
+    Unlike its batch form, a streaming deduplication shuffles rows as they come, so a row that is delivered millions of
+    times would otherwise flood one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[id_column], return_index=True)
+            yield batch.take(first_rows)
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 def stream_mean_reward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every agent's mean episode reward per phase up to date as its steps arrive."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/mean-reward-{uuid4().hex}"
@@ -62,6 +77,7 @@ def stream_mean_reward(spark: SparkSession, data_dir: str, out_dir: str | None =
         .parquet(source)
         .where(F.col("done") & (F.abs("reward") < math.inf))
         .select("step_id", "agent_id", "phase", "reward")
+        .transform(_thin_out_copies, "step_id")
         .dropDuplicates(["step_id"])
         .groupBy("agent_id", "phase")
         .agg(F.count("*").alias("n_episodes"), F.avg("reward").alias("mean_reward"))
@@ -76,9 +92,13 @@ def stream_rollout_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     """Merge arriving rollouts into a stored table of the visits and summed outcomes of every search node."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/rollout-stats-{uuid4().hex}"
     source, files_per_batch = streamable_folder(spark, f"{data_dir}/search_rollouts.parquet", f"{out_dir}/input")
-    rollouts = spark.readStream.schema(SEARCH_ROLLOUTS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     updates = (
-        node_visits(rollouts)
+        spark.readStream.schema(SEARCH_ROLLOUTS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(source)
+        .select("rollout_id", "search_id", "cells", "outcome")
+        .transform(_thin_out_copies, "rollout_id")
+        .transform(node_visits)
         .groupBy("search_id", "node_path")
         .agg(F.count("*").alias("visits"), F.sum("gain").alias("q"))
     )

@@ -13,7 +13,10 @@ from tests.support import LIKE_LARGE_TABLES
 # Thousands of tiny jobs gain nothing from the optimising compiler, kept history or checksums of local state files.
 SHORT_JOB_SETTINGS = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms4g -XX:MetaspaceSize=512m"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
     "spark.sql.ui.retainedExecutions": "10",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

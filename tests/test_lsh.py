@@ -154,6 +154,15 @@ def test_batch_neighbours_are_ranked_and_include_nearly_all_close_ones(spark, an
         assert row.rank_no == ranks[row.key_id] <= 5
 
 
+def test_a_crowd_of_rescaled_copies_gets_its_lowest_ids_as_neighbours(spark):
+    rng = np.random.default_rng(0)
+    copies = rng.normal(size=32) * rng.uniform(0.1, 10, size=(10_000, 1))
+    rows = spark.createDataFrame(list(enumerate(copies.tolist())), "id bigint, features array<double>")
+    nearest = HyperplaneLsh(numHashTables=2).fit(rows).approxNeighborJoin(rows, rows, 2, "id", skipSelf=True)
+    expected = {(i, j): 0 for i in range(10_000) for j in [other for other in range(3) if other != i][:2]}
+    assert found_pairs(nearest) == expected
+
+
 def test_recall_holds_for_pairs_right_at_the_threshold(spark):
     rng = np.random.default_rng(0)
     frames = np.linalg.qr(rng.normal(size=(1000, 32, 2))).Q

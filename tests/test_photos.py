@@ -1,5 +1,7 @@
 """Listing, decoding, cropping and running models over photos. The pictures are made up for the tests."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +16,10 @@ from fitloom.plans.photos import (
     plate_regions,
     resample,
 )
-from fitloom.plans.plate_networks import detect_and_read
-from fitloom.plans.plates import photo_readings
+from fitloom.plans.plate_networks import detect_and_read, detect_plates, train_plate_networks
+from fitloom.plans.plates import photo_readings, with_decoded_texts
 from fitloom.sources.photos import decode_photo, encode_photo, read_photos
+from fitloom.sources.schemas import IMAGE_FILES, PLATE_MARKS
 from tests.support import final_plan, rows_of
 
 NOISE = np.random.default_rng(0).integers(256, size=(128, 400, 3), dtype=np.uint8)
@@ -89,3 +92,39 @@ def test_any_detector_and_reader_feed_the_plate_jobs(spark):
     found = detect_and_read(photos, load_detector, load_reader)
     assert photo_readings(found, "ab").collect() == [("car", "a b", 2)]
     assert found.where(F.col("x_min") == 20).first().corners == [[20, 10], [68, 12], [70, 40], [22, 38]]
+
+
+def test_the_trained_networks_find_and_read_plates_in_photos_they_never_saw(spark, tmp_path):
+    # A plate is a bright strip of four characters: 'a' has a grey bar in its upper half and 'b' in its lower half.
+    rng, files, records, truths = np.random.default_rng(0), [], [], {}
+    for number in range(40):
+        (left, top), text = rng.integers(4, 30, size=2).tolist(), "".join(rng.choice(["a", "b"], 4))
+        pixels = np.full((70, 200, 1), 30, np.uint8)
+        plate = pixels[top : top + 32, left : left + 160]
+        plate[:] = 240
+        for place, char in enumerate(text):
+            plate[slice(4, 14) if char == "a" else slice(18, 28), 40 * place + 8 : 40 * place + 32] = 160
+        box = [[left, top], [left + 160, top], [left + 160, top + 32], [left, top + 32]]
+        files.append((f"{number}.pgm", encode_photo(pixels)))
+        records.append(json.dumps({"file": f"{number}.pgm", "nums": [{"box": box, "text": text}]}))
+        truths[f"{number}.pgm"] = (left, top, text)
+
+    files.append(("cut.pgm", b"P5 9 9 255\n"))
+    odd_records = [None, "{", *(records[0].replace("0.pgm", name) for name in ("cut.pgm", "absent.pgm"))]
+    marks = spark.createDataFrame(list(enumerate(odd_records + records[:30])), PLATE_MARKS)
+    marks.write.parquet(f"{tmp_path}/plate_marks.parquet")
+    listing = spark.createDataFrame([(name, 1, 200, 70, None, None) for name, _ in files], IMAGE_FILES)
+    listing.write.parquet(f"{tmp_path}/image_files.parquet")
+    (tmp_path / "alphabet.txt").write_text("ab")
+
+    photos = spark.createDataFrame(files, "file_path string, content binary")
+    log = train_plate_networks(photos, str(tmp_path), f"{tmp_path}/models", alphabet_file=f"{tmp_path}/alphabet.txt")
+    unseen = spark.createDataFrame(files[30:], photos.schema)
+    found = with_decoded_texts(detect_plates(unseen, f"{tmp_path}/models"), "ab").collect()
+
+    assert log.count() == 8
+    assert sorted(row.file_path for row in found) == [name for name, _ in files[30:40]]
+    for row in found:
+        left, top, text = truths[row.file_path]
+        assert (row.x_min, row.y_min) == pytest.approx((left, top), abs=2)
+        assert row.sum_text == text
