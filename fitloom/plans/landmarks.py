@@ -372,18 +372,22 @@ def _submit(lines: DataFrame, predictions: DataFrame, out_dir: str, per: Sequenc
     """
     spark = lines.sparkSession
     predictions.write.parquet(f"{out_dir}/predictions")
-    saved = spark.read.schema(predictions.schema).parquet(f"{out_dir}/predictions")
+    saved = (
+        spark.read.schema(predictions.schema)
+        .parquet(f"{out_dir}/predictions")
+        .withColumns({"xs": F.col("points.x").try_cast("array<int>"), "ys": F.col("points.y").try_cast("array<int>")})
+        .drop("points")
+    )
 
-    is_valid, has_points = F.col("status") == "ok", F.col("points").isNotNull()
-    picked = F.transform("point_nos", lambda point_no: F.get("points", point_no))
-    coords = F.flatten(F.transform(picked, lambda point: F.array(point["x"], point["y"]))).try_cast("array<int>")
+    is_valid, has_points = F.col("status") == "ok", F.col("xs").isNotNull()
+    coords = F.flatten(F.transform("point_nos", lambda point_no: F.array(F.get("xs", point_no), F.get("ys", point_no))))
     requests = (
         parse_requests(lines)
         .withColumn("file_path", F.when(is_valid, F.col("file_path")))
         .join(saved, "file_path", "left")
         .withColumn("coords", F.when(has_points, coords))
         .withColumn("status", F.when(is_valid & ~has_points, "no_prediction").otherwise(F.col("status")))
-        .drop("file_path", "points", "point_nos")
+        .drop("file_path", "xs", "ys", "point_nos")
     )
     requests.write.partitionBy("status").parquet(f"{out_dir}/requests")
     answered = spark.read.schema(requests.schema).parquet(f"{out_dir}/requests").where(is_valid)

@@ -10,7 +10,7 @@ cluster use the RocksDB state store. The replay buffer and the card count forget
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from uuid import uuid4
 
@@ -50,6 +50,7 @@ from fitloom.streaming.tables import N_BATCHES, BatchTable, streamable_folder
 
 MAX_DELAY_SECONDS = 3600
 _ROWS_BETWEEN_TRIMS = 250_000
+_N_SALTS = 64
 
 
 def _thin_out_copies(stream: DataFrame, id_column: str) -> DataFrame:
@@ -155,18 +156,20 @@ def stream_best_epoch(spark: SparkSession, data_dir: str, out_dir: str | None =
     return best.read().where(F.col("best_epoch").isNotNull())
 
 
-def _retain_per_key(
-    stream: DataFrame,
-    key: str,
-    retain: Callable[[pd.DataFrame], pd.DataFrame],
-    summarize: Callable[[pd.DataFrame], dict],
-    schema: str,
+def stream_replay_buffer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, capacity: int = REPLAY_CAPACITY
 ) -> DataFrame:
-    """Keep in each key's state the rows that ``retain`` selects, and emit their summary whenever the key gets rows.
+    """Keep each agent's latest 10,000 training transitions as steps arrive; ``age`` is 0 for the newest.
 
-    ``retain`` takes the rows of any number of keys and must never want back a row that it dropped. That lets it run
-    in every input partition before the shuffle too, so a hot key sends only what could survive.
+    A late step takes its place by the time it was acted, and a copy never brings back an evicted step. An agent's
+    latest steps are among the latest of any part of its steps. So a hot agent is trimmed in every input partition, then
+    per salt, and only what could survive reaches the task that holds its state.
     """
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/replay-buffer-{uuid4().hex}"
+
+    def newest_steps(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
+        distinct = pd.concat(frames, ignore_index=True).drop_duplicates("step_id")
+        return distinct.sort_values(STEP_ORDER, ascending=False).groupby("agent_id", sort=False).head(capacity)
 
     def trim(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n_untrimmed = [], 0
@@ -174,33 +177,24 @@ def _retain_per_key(
             held.append(frame)
             n_untrimmed += len(frame)
             if n_untrimmed > _ROWS_BETWEEN_TRIMS:
-                held, n_untrimmed = [retain(pd.concat(held, ignore_index=True))], 0
+                # Only agents with a full buffer are worth holding on to; the others would just fill the memory.
+                kept = newest_steps(held)
+                is_full = kept.groupby("agent_id")["step_id"].transform("size") == capacity
+                yield kept[~is_full]
+                held, n_untrimmed = [kept[is_full]], 0
         if held:
-            yield retain(pd.concat(held, ignore_index=True))
+            yield newest_steps(held)
 
-    def update(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def push(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         stored = [pa.ipc.deserialize_pandas(state.get[0], use_threads=False)] if state.exists else []
-        for rows in trim(chain(stored, frames)):
-            state.update((pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes(),))
-            yield pd.DataFrame([{key: group[0], **summarize(rows)}])
-
-    return (
-        stream.mapInPandas(trim, stream.schema)
-        .groupBy(key)
-        .applyInPandasWithState(update, schema, "rows binary", "update", GroupStateTimeout.NoTimeout)
-    )
+        buffer = newest_steps(trim(chain(stored, frames)))
+        state.update((pa.ipc.serialize_pandas(buffer, nthreads=1, preserve_index=False).to_pybytes(),))
+        step_ids, transitions = buffer["step_id"].to_numpy(), buffer["transition"].to_numpy()
+        yield pd.DataFrame([{"agent_id": key[0], "step_ids": step_ids, "transitions": transitions}])
 
-
-def stream_replay_buffer(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, capacity: int = REPLAY_CAPACITY
-) -> DataFrame:
-    """Keep each agent's latest 10,000 training transitions as steps arrive; ``age`` is 0 for the newest.
-
-    A late step takes its place by the time it was acted, and a copy never brings back an evicted step.
-    """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/replay-buffer-{uuid4().hex}"
     source, files_per_batch = streamable_folder(spark, f"{data_dir}/agent_steps.parquet", f"{out_dir}/input")
     steps = spark.readStream.schema(AGENT_STEPS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    schema = "agent_id bigint, step_ids array<bigint>, transitions array<string>"
     # Transitions pass through pandas as JSON text, because pandas cannot tell a null reward from NaN.
     pushed = steps.where(F.col("phase") == "train").select(
         "agent_id",
@@ -208,16 +202,13 @@ def stream_replay_buffer(
         F.unix_micros("acted_at").alias("acted_at"),
         F.to_json(F.struct(*TRANSITION_COLUMNS)).alias("transition"),
     )
-
-    def newest_steps(rows: pd.DataFrame) -> pd.DataFrame:
-        newest_first = rows.drop_duplicates("step_id").sort_values(STEP_ORDER, ascending=False)
-        return newest_first.groupby("agent_id", sort=False).head(capacity)
-
-    def as_lists(rows: pd.DataFrame) -> dict:
-        return {"step_ids": rows["step_id"].to_numpy(), "transitions": rows["transition"].to_numpy()}
-
-    schema = "agent_id bigint, step_ids array<bigint>, transitions array<string>"
-    updates = _retain_per_key(pushed, "agent_id", newest_steps, as_lists, schema)
+    updates = (
+        pushed.mapInPandas(trim, pushed.schema)
+        .repartition("agent_id", F.pmod(F.xxhash64("step_id"), _N_SALTS))
+        .mapInPandas(trim, pushed.schema)
+        .groupBy("agent_id")
+        .applyInPandasWithState(push, schema, "steps binary", "update", GroupStateTimeout.NoTimeout)
+    )
     buffers = BatchTable(spark, f"{out_dir}/buffers", schema, ["agent_id"])
     writer = updates.writeStream.outputMode("update").foreachBatch(buffers.commit)
     writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
@@ -231,7 +222,12 @@ def stream_replay_buffer(
 
 
 def stream_card_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the live card count of every table as cards arrive. The state holds the current shoe and nothing older."""
+    """Keep the live card count of every table as cards arrive, starting again with each new shoe.
+
+    A late card or a copy can only be placed among the cards of its shoe, so those of the current shoes are carried
+    from batch to batch, and nothing older. They are kept as a table and not as state per key, because a shoe that the
+    log never ends must not have to fit one task.
+    """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/card-count-{uuid4().hex}"
     source, files_per_batch = streamable_folder(spark, f"{data_dir}/card_draws.parquet", f"{out_dir}/input")
     draws = spark.readStream.schema(CARD_DRAWS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
@@ -241,26 +237,43 @@ def stream_card_count(spark: SparkSession, data_dir: str, out_dir: str | None =
         "seq",
         "face_up",
         (F.col("left_before") < RESHUFFLE_BELOW).alias("fresh_deck"),
-        F.coalesce(F.when(F.col("holder") == "player", F.col("card")), F.lit(0)).alias("player_card"),
+        F.when(F.col("holder") == "player", F.col("card")).alias("player_card"),
         card_weight("card").alias("weight"),
     )
-
-    def current_shoes(rows: pd.DataFrame) -> pd.DataFrame:
-        fresh_hands = rows["hand_no"].where(rows["fresh_deck"], np.iinfo(np.int64).min)
-        in_last_shoe = rows["hand_no"] >= fresh_hands.groupby(rows["table_id"]).transform("max")
-        return rows[in_last_shoe].drop_duplicates(["table_id", "hand_no", "seq"])
-
-    def count_shoe(rows: pd.DataFrame) -> dict:
-        hand_nos, hands = np.unique(rows["hand_no"], return_inverse=True)
-        # Face-down cards are turned unless the player busts.
-        is_turned = (np.bincount(hands, rows["player_card"]) <= BEST_TOTAL)[hands]
-        card_count = rows["weight"].to_numpy() @ (rows["face_up"].to_numpy() | is_turned)
-        return {"first_hand": hand_nos[0], "last_hand": hand_nos[-1], "n_cards": len(rows), "card_count": card_count}
-
+    open_shoes = BatchTable(spark, f"{out_dir}/open_shoes", cards.schema)
     schema = "table_id bigint, first_hand bigint, last_hand bigint, n_cards bigint, card_count double"
-    updates = _retain_per_key(cards, "table_id", current_shoes, count_shoe, schema)
-    counts = BatchTable(spark, f"{out_dir}/counts", schema, ["table_id"])
-    writer = updates.writeStream.outputMode("update").foreachBatch(counts.commit)
+    counts = BatchTable(spark, f"{out_dir}/counts", schema)
+
+    # Face-down cards are turned, and so counted, unless the player busts.
+    face_up_weight = F.sum(F.when(F.col("face_up"), F.col("weight")).otherwise(0.0))
+    counted_weight = F.when(F.sum("player_card") > BEST_TOTAL, face_up_weight).otherwise(F.sum("weight"))
+
+    def count_again(arrived: DataFrame, batch_id: int) -> None:
+        known = open_shoes.read(before=batch_id).unionByName(arrived)
+        reshuffles = known.where(F.col("fresh_deck")).groupBy("table_id").agg(F.max("hand_no").alias("shoe_start"))
+        # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
+        current = (
+            known.join(reshuffles.repartition(F.xxhash64("table_id")), "table_id", "left")
+            .where(F.col("shoe_start").isNull() | (F.col("hand_no") >= F.col("shoe_start")))
+            .drop("shoe_start")
+            .distinct()
+        )
+        open_shoes.replace(current, batch_id)
+        tables = (
+            open_shoes.read(before=batch_id + 1)
+            .groupBy("table_id", "hand_no")
+            .agg(F.count("*").alias("n_cards"), counted_weight.alias("weight"))
+            .groupBy("table_id")
+            .agg(
+                F.min("hand_no").alias("first_hand"),
+                F.max("hand_no").alias("last_hand"),
+                F.sum("n_cards").alias("n_cards"),
+                F.sum("weight").alias("card_count"),
+            )
+        )
+        counts.replace(tables, batch_id)
+
+    writer = cards.writeStream.foreachBatch(count_again)
     writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     return counts.read()
 

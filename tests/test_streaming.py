@@ -44,14 +44,14 @@ def deliver(rows: pa.Table, inbox: Path) -> None:
 @contextmanager
 def crash_after_first_write(batch: int) -> Iterator[None]:
     """The job inside fails once that batch has written, before Spark has recorded it as done."""
-    commit = BatchTable.commit
+    write = BatchTable._write
 
-    def commit_then_crash(table, changes, batch_id):
-        commit(table, changes, batch_id)
+    def write_then_crash(table, rows, batch_id, kind):
+        write(table, rows, batch_id, kind)
         if batch_id == batch:
             raise RuntimeError("crash made up for the test")
 
-    with patch.object(BatchTable, "commit", commit_then_crash), pytest.raises(StreamingQueryException, match="made up"):
+    with patch.object(BatchTable, "_write", write_then_crash), pytest.raises(StreamingQueryException, match="made up"):
         yield
 
 
@@ -81,6 +81,13 @@ def test_rows_in_any_order_count_once_through_restarts_and_a_crash(spark, config
     assert_matches_sql(result, sql, awkward)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_trimming_the_replay_buffer_along_the_way_loses_no_step(spark, awkward, monkeypatch):
+    monkeypatch.setattr(streams, "_ROWS_BETWEEN_TRIMS", 20)
+    job, _, sql = JOBS["replay buffer"]
+    assert_matches_sql(job(spark, awkward), sql, awkward)
+
+
 def test_streamed_q_learning_equals_a_replay_of_the_timely_steps(spark, any_tables):
     expected = agent_q_tables(timely(stored_rows(any_tables, "agent_steps")), 0.0008, 0.9)
     assert_q_table(streams.stream_q_learning(spark, any_tables), *expected)
