@@ -52,3 +52,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[D
     if rows.num_rows == 0:
         return df.limit(0), True
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)), False
+
+
+def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a small scan, ahead of heavy work per row.
+
+    A Parquet row group is never split, so a table of a few files may be read by a single task whatever the number of
+    splits. A table with a file per core, or too large for that to matter, is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > 2 * cores:
+        return scan
+    return scan.repartition(cores, key)

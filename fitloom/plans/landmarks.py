@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import all_finite, to_lists, to_matrix
 from fitloom.operators.least_squares import Schedule, load_checkpoint, train_linear_layer
 from fitloom.operators.ordering import positional_split, running_sums
-from fitloom.operators.skew import broadcast_if_small
+from fitloom.operators.skew import broadcast_if_small, spread_small_scan
 from fitloom.sources.schemas import IMAGE_FILES, LANDMARK_LINES, LANDMARK_PREDS
 from fitloom.storage import ensure_checkpoint_dir
 
@@ -95,8 +95,9 @@ def parse_annotations(lines: DataFrame) -> DataFrame:
         .when(F.col("stripped").rlike(_NAME_AND_NUMERALS) & all_finite(F.col("numbers"), n_numbers), "ok")
         .otherwise("bad_number")
     )
+    annotation_lines = lines.where((F.col("source_file") == ANNOTATIONS) & (F.col("line_no") > 0))
     return (
-        _with_photo_names(lines.where((F.col("source_file") == ANNOTATIONS) & (F.col("line_no") > 0)))
+        _with_photo_names(spread_small_scan(annotation_lines, "line_no"))
         .withColumn("numbers", F.explode(F.array(numbers)))
         .withColumn("status", F.explode(F.array(status)))
         .withColumn("coords", F.when(F.col("status") == "ok", F.col("numbers")))
@@ -578,8 +579,11 @@ def _predicted_points(photos: DataFrame, load_model: Callable[[], BatchModel], b
     """``file_path, points`` in photo coordinates, for photos with crop geometry and a complete thumbnail."""
     starts = F.sequence(F.lit(0), F.array_size("coords") - 2, F.lit(2))
     points = F.transform(starts, lambda start: _point_in_photo(F.get("coords", start), F.get("coords", start + 1)))
-    predicted = photos.withColumn("coords", predict_from_pixels("pixels", load_model, batch_size))
-    return predicted.select("file_path", points.alias("points"))
+    return (
+        spread_small_scan(photos, "file_path")
+        .withColumn("coords", predict_from_pixels("pixels", load_model, batch_size))
+        .select("file_path", points.alias("points"))
+    )
 
 
 def probe_model() -> BatchModel:

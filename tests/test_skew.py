@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.operators.action_values import split_by_size
-from fitloom.operators.skew import broadcast_if_small, hot_keys, per_key
+from fitloom.operators.skew import broadcast_if_small, hot_keys, per_key, spread_small_scan
 from fitloom.plans.hashing import vector_key_distances
 from tests.support import final_plan
 
@@ -41,6 +41,16 @@ def test_broadcast_depends_on_the_counted_size(spark, facts, max_rows, is_broadc
     assert joined.count() == 27_001
 
 
+@pytest.mark.parametrize("has_a_file_per_core", [True, False])
+def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark, facts, tmp_path, has_a_file_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    n_files = cores if has_a_file_per_core else 1
+    facts.repartition(n_files).write.parquet(f"{tmp_path}/facts")
+    spread = spread_small_scan(spark.read.parquet(f"{tmp_path}/facts"), "id")
+    assert ("Exchange" in final_plan(spread)) == (n_files < cores)
+    assert spread.count() == 30_000
+
+
 def test_split_by_size_loses_no_row(facts):
     small, large = split_by_size(facts, ["key"], 100)
     assert (small.count(), large.count()) == (3_000, 27_000)
