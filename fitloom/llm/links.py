@@ -1,0 +1,125 @@
+"""Steps shared by the jobs that link similar rows: tiling crowded buckets, and joining links into components."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.operators.skew import broadcast_if_small
+from fitloom.storage import ensure_checkpoint_dir
+
+LINK_SCHEMA = "node bigint, parent bigint"
+_LINKS_IN_MEMORY = 1 << 20
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def checkpoint_iteration(state: DataFrame) -> DataFrame:
+    """Checkpoint the state of an iterative job in the shared folder, and release the shuffle files that led to it.
+
+    Spark otherwise keeps shuffle files until a garbage collection happens to notice them, so that the disk in use
+    would grow with the number of iterations.
+    """
+    spark = state.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        return state.checkpoint()
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def with_tiles(entries: DataFrame, bucket: Sequence[str], row_key: str, tile_rows: int) -> DataFrame:
+    """Add ``probe_slice`` and ``member_slice``, which cut every bucket into tiles of about ``tile_rows`` rows a side.
+
+    ``is_probe`` tells the rows that look into a bucket from its members. The rows of a crowded bucket are repeated
+    so that each probe meets each member in exactly one tile; all other rows stay as they are.
+    """
+    is_probe = F.col("is_probe")
+    crowded, _ = broadcast_if_small(
+        entries.groupBy(*bucket)
+        .agg(
+            F.ceil(F.count_if(is_probe) / tile_rows).alias("probe_slices"),
+            F.ceil(F.count_if(~is_probe) / tile_rows).alias("member_slices"),
+        )
+        .where(F.greatest("probe_slices", "member_slices") > 1)
+    )
+    probe_slices, member_slices = F.greatest("probe_slices", F.lit(1)), F.greatest("member_slices", F.lit(1))
+    own_slice = F.pmod(F.xxhash64(row_key), F.when(is_probe, probe_slices).otherwise(member_slices))
+    facing_slices = F.sequence(F.lit(0), F.when(is_probe, member_slices).otherwise(probe_slices) - 1)
+    return (
+        entries.join(crowded, list(bucket), "left")
+        .withColumn("facing_slice", F.explode(facing_slices))
+        .select(
+            *entries.columns,
+            F.when(is_probe, own_slice).otherwise(F.col("facing_slice")).alias("probe_slice"),
+            F.when(is_probe, F.col("facing_slice")).otherwise(own_slice).alias("member_slice"),
+        )
+    )
+
+
+def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce the links that a task holds to one per node: all their nodes, and the smallest node that each reaches."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return nodes, nodes[root]
+
+
+def connected_components(links: DataFrame, links_in_memory: int = _LINKS_IN_MEMORY) -> DataFrame:
+    """From links between ``node`` and ``parent``, give each ``node`` the smallest node that it reaches, as ``root``.
+
+    The smallest node of a component has no row. Each pass merges the parents of a node with a union-find in its task,
+    then lets every link jump to its grandparent, so that a path of n nodes takes about log n passes. No task gathers
+    a component: links are dealt by their larger end, and the join on parents is one that adaptive execution splits.
+    """
+
+    def merge_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def stars(held: list[np.ndarray]) -> np.ndarray:
+            pairs = np.stack(local_stars(*np.hstack(held)))
+            return pairs[:, pairs[0] != pairs[1]]
+
+        held = [np.empty((2, 0), np.int64)]
+        for batch in batches:
+            held.append(np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]))
+            if sum(part.shape[1] for part in held) >= links_in_memory:
+                # The next batch may hold more parents of the last node, so its link waits for them.
+                merged = stars(held)
+                waits = merged[0] == held[-1][0, -1]
+                held = [merged[:, waits]]
+                yield pa.record_batch(list(merged[:, ~waits]), ["node", "parent"])
+        yield pa.record_batch(list(stars(held)), ["node", "parent"])
+
+    links = links.where(F.col("node") != F.col("parent")).select(
+        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
+    )
+    while True:
+        links = checkpoint_iteration(
+            links.repartition("node").sortWithinPartitions("node").mapInArrow(merge_parents, LINK_SCHEMA)
+        )
+        unsettled = (
+            links.unpivot([], ["node", "parent"], "end", "id")
+            .groupBy("id")
+            .agg(F.bool_or(F.col("end") == "node").alias("has_parent"), F.count("*").alias("n_links"))
+            .where(F.col("has_parent") & (F.col("n_links") > 1))
+        )
+        if unsettled.isEmpty():
+            return links.withColumnRenamed("parent", "root")
+        # Adaptive execution splits a skewed join only if no aggregation shares its shuffle.
+        grandparents = (
+            links.groupBy("node")
+            .agg(F.min("parent").alias("grandparent"))
+            .repartition(F.xxhash64("node"))
+            .withColumnRenamed("node", "parent")
+        )
+        links = links.join(grandparents, "parent", "left").select(
+            "node", F.coalesce("grandparent", "parent").alias("parent")
+        )
