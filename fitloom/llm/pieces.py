@@ -184,14 +184,16 @@ class PieceModel:
                 ids.append(self.piece_id[piece])
             elif self.byte_ids:
                 ids.extend(self.byte_ids[byte] for byte in reversed(word[end].encode()))
-            elif not ids or ids[-1] != self.unknown_id:
+            else:
                 ids.append(self.unknown_id)
         ids.reverse()
         return ids.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         words = self.words.findall(self.normalize(text))
-        return np.frombuffer(b"".join(map(self.segments.__getitem__, words)), np.int32)
+        ids = np.frombuffer(b"".join(map(self.segments.__getitem__, words)), np.int32)
+        # Without byte fallback, a run of unknown characters is one unknown piece.
+        return ids if self.byte_ids else ids[(ids != self.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
 
     def decode(self, ids: np.ndarray) -> str:
         known = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id).astype(np.intp)
