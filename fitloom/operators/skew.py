@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.storage import ensure_checkpoint_dir
+
 # Session setting: a key with no more rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING, MIN_HOT_ROWS = "spark.fitloom.minHotKeyRows", 50_000
 BROADCAST_ROWS = 500_000
@@ -43,15 +45,17 @@ def per_key(df: DataFrame, key: str, compute: Callable[[DataFrame, bool], DataFr
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """A table ready to be joined, and whether it is empty.
 
-    At most ``max_rows`` + 1 rows are fetched. If that is all of it and it is under 64 MB, those rows are marked for
-    broadcast. A larger table is returned as it is, for Spark to join by a shuffle.
+    The table is checkpointed, so it is computed once whatever its size, and measured where it lies. With at most
+    ``max_rows`` rows and 64 MB it is marked for broadcast. A larger one is left for Spark to join by a shuffle.
     """
-    rows = df.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows or rows.nbytes > BROADCAST_BYTES:
-        return df, False
-    if rows.num_rows == 0:
-        return df.limit(0), True
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)), False
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint()
+    # Fields take eight bytes each, and the printed row stands in for the contents of strings and arrays.
+    row_bytes = 8 * len(stored.columns) + F.octet_length(F.struct("*").cast("string"))
+    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
+    if n_rows == 0:
+        return stored.limit(0), True
+    return (F.broadcast(stored) if n_rows <= max_rows and n_bytes <= BROADCAST_BYTES else stored), False
 
 
 def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:
@@ -61,6 +65,6 @@ def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:
     splits. A table with a file per core, or too large for that to matter, is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > 2 * cores:
+    if scan.rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores, key)
