@@ -14,13 +14,15 @@ Encoding and decoding are maps without a shuffle. Only the model file, whose siz
 import math
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+import struct
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -30,8 +32,11 @@ from fitloom.operators.skew import spread_small_scan
 MODEL_FILE = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
 _SPACE = "▁"
+# Stands for every character that no piece holds. Being half a surrogate pair, it is in no text.
+_STRANGER = "\ud800"
 _UNKNOWN_PENALTY = 10.0
 _MEMO_ENTRIES = 500_000
+_SHARED_CHARS = 64
 _OUTPUT_ROWS = 256
 
 
@@ -61,22 +66,24 @@ class PieceModel:
             raise ValueError("user-defined and unused pieces are not supported")
         self.normalize = SentencePieceProcessor(model_proto=model_bytes).normalize
         self.adds_space = model.normalizer_spec.add_dummy_prefix
-        self.unknown_id, self.byte_ids, surfaces = trainer.unk_id, {}, []
-        self.children, self.spelling, self.piece_id, self.scores = [{}], [""], {}, {}
+        self.unknown_id, self.byte_ids, self.ids, self.scores, surfaces = trainer.unk_id, {}, {}, {}, []
         for piece_id, piece in enumerate(model.pieces):
             if piece.type == kinds.NORMAL:
-                self.piece_id[self._insert(piece.piece)], self.scores[piece.piece] = piece_id, piece.score
+                self.ids[piece.piece], self.scores[piece.piece] = struct.pack("i", piece_id), piece.score
                 surfaces.append(piece.piece.replace(_SPACE, " ").encode())
             elif piece.type == kinds.BYTE:
                 surfaces.append(bytes.fromhex(piece.piece[3:5]))
-                self.byte_ids[surfaces[-1][0]] = piece_id
+                self.byte_ids[surfaces[-1][0]] = struct.pack("i", piece_id)
             else:
                 surfaces.append(trainer.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
         self.surfaces = np.array(surfaces, object)
-        self.unknown_score = 0.0 if self.is_bpe else min(self.scores.values()) - _UNKNOWN_PENALTY
-        self._link_states()
+        self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
+
+        # Every single character counts as a piece, if only as an unknown one, so that there always is a path.
+        self.children, self.spelling = [{}], [""]
+        self._link_states({self._insert(piece) for piece in (*self.scores, *set("".join(self.scores)), _STRANGER)})
         self.words = self._word_pattern()
-        self.segments, self.stay_apart, self.merges = _Memo(self._segment), _Memo(self._stay_apart), _Memo(self._merges)
+        self.merges, self.step_scores = _Memo(self._merges), _Memo(self._step_score)
 
     def _insert(self, piece: str) -> int:
         state = 0
@@ -88,23 +95,25 @@ class PieceModel:
             state = self.children[state][char]
         return state
 
-    def _link_states(self) -> None:
-        """Link each state to its longest proper suffix that is a state (``failure``) and that is a piece (``output``).
+    def _link_states(self, pieces: set[int]) -> None:
+        """Link each state to its longest proper suffix that is a state, and chain the pieces that end in it.
 
-        ``longest`` is the longest piece that ends in a state, which may be the state itself.
+        A link of the ``output`` chain is a piece, minus its length, its id, and the next shorter piece's link or None.
         """
-        self.failure, self.output, self.longest = ([0] * len(self.children) for _ in range(3))
+        self.failure, self.output = [0] * len(self.children), [None] * len(self.children)
         queue = list(self.children[0].values())
         for state in queue:
-            self.output[state] = self.longest[self.failure[state]]
-            self.longest[state] = state if state in self.piece_id else self.output[state]
+            spelling, shorter = self.spelling[state], self.output[self.failure[state]]
+            link = state, -len(spelling), self.ids.get(spelling), shorter
+            self.output[state] = link if state in pieces else shorter
             for char, child in self.children[state].items():
-                suffix = self.failure[state]
-                while suffix and char not in self.children[suffix]:
-                    suffix = self.failure[suffix]
-                self.failure[child] = self.children[suffix].get(char, 0)
+                self.failure[child] = self._follow(self.failure[state], char)
                 queue.append(child)
-        self.length = [len(spelling) or 1 for spelling in self.spelling]
+
+    def _follow(self, state: int, char: str) -> int:
+        while char not in self.children[state]:
+            state, char = self.failure[state], char if state else _STRANGER
+        return self.children[state][char]
 
     def _word_pattern(self) -> re.Pattern:
         """A pattern that cuts a text only where no piece can lie across, so that words are segmented apart.
@@ -133,9 +142,8 @@ class PieceModel:
             at = priorities.index(priority)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+    def _stay_apart(self, previous: int, piece: int) -> bool:
         """Whether BPE builds two pieces side by side without ever merging across their border."""
-        previous, piece = pair
         right = self.merges[piece]
         if right[-1][0] != self.spelling[piece]:
             return False
@@ -151,49 +159,67 @@ class PieceModel:
                 return True
             i, j = (i + 1, j) if left_priority >= right_priority else (i, j + 1)
 
-    def _segment(self, word: str) -> bytes:
-        """The ids of the best path through a word, packed as 32-bit integers."""
-        children, failure, output, longest = self.children, self.failure, self.output, self.longest
-        length, stay_apart, is_bpe = self.length, self.stay_apart, self.is_bpe
-        best, last, state = [0.0], [0], 0
-        for char in word:
-            while state and char not in children[state]:
-                state = failure[state]
-            state = children[state].get(char, 0)
-            piece, top, winner = longest[state], -math.inf, 0
-            while piece:
-                if not is_bpe:
-                    score = best[-length[piece]] + self.scores[self.spelling[piece]]
-                    if score > top:
-                        top, winner = score, piece
-                elif stay_apart[last[-length[piece]], piece]:
-                    top, winner = 0.0, piece
-                    break
-                piece = output[piece]
-            else:
-                if children[0].get(char) not in self.piece_id and best[-1] + self.unknown_score > top:
-                    top, winner = best[-1] + self.unknown_score, 0
-            best.append(top)
-            last.append(winner)
-
-        ids, end = array("i"), len(word)
-        while end:
-            piece = last[end]
-            end -= length[piece]
-            if piece:
-                ids.append(self.piece_id[piece])
-            elif self.byte_ids:
-                ids.extend(self.byte_ids[byte] for byte in reversed(word[end].encode()))
-            else:
-                ids.append(self.unknown_id)
-        ids.reverse()
-        return ids.tobytes()
+    def _step_score(self, step: tuple[int, int]) -> float:
+        """The score of a piece after another."""
+        if self.is_bpe:
+            return 0.0 if self._stay_apart(*step) else -math.inf
+        return self.scores.get(self.spelling[step[1]], self.unknown_score)
+
+    def _segment(self, words: Iterable[str]) -> Iterator[bytes]:
+        """The ids of the best path through each word, packed as 32-bit integers.
 
-    def encode(self, text: str) -> np.ndarray:
-        words = self.words.findall(self.normalize(text))
-        ids = np.frombuffer(b"".join(map(self.segments.__getitem__, words)), np.int32)
-        # Without byte fallback, a run of unknown characters is one unknown piece.
-        return ids if self.byte_ids else ids[(ids != self.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
+        The pass over a word resumes where it differs from the word before, so sorted words cost little.
+        """
+        children, failure, output, step_scores = self.children, self.failure, self.output, self.step_scores
+        lowest, unbeatable = -math.inf, 0.0 if self.is_bpe else math.inf
+        # For each position: the best score, its last piece with that piece's start and ids, and the automaton's state.
+        lattice, previous = [(0.0, 0, 0, b"", 0)], ""
+        for word in words:
+            shared = min(len(word), len(previous), _SHARED_CHARS)
+            while not word.startswith(previous[:shared]):
+                shared -= 1
+            del lattice[shared + 1 :]
+            state, previous = lattice[-1][-1], word
+            for char in word[shared:]:
+                known = char
+                while known not in children[state]:
+                    state, known = failure[state], char if state else _STRANGER
+                state = children[state][known]
+                link, top = output[state], lowest
+                while link and top < unbeatable:
+                    piece, start, ids, link = link
+                    before = lattice[start]
+                    score = before[0] + step_scores[before[1], piece]
+                    if score > top:
+                        top, winner = score, (score, piece, start, ids or self._fall_back(char), state)
+                lattice.append(winner)
+
+            path, end = [], len(word)
+            while end:
+                _, _, start, ids, _ = lattice[end]
+                path.append(ids)
+                end += start
+            yield b"".join(path[::-1])
+
+    def _fall_back(self, char: str) -> bytes:
+        return b"".join(map(self.byte_ids.get, char.encode())) if self.byte_ids else struct.pack("i", self.unknown_id)
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text of a batch. Every distinct word of the batch is segmented once."""
+        numbers = defaultdict(count().__next__)
+        documents = [
+            np.fromiter(map(numbers.__getitem__, self.words.findall(self.normalize(text))), np.int32) for text in texts
+        ]
+        words = pa.array(list(numbers), pa.large_string())
+        order = pc.sort_indices(words).to_numpy()
+        numbers.clear()
+        segments = pa.array(self._segment(words.take(order).to_numpy(zero_copy_only=False)), pa.large_binary())
+        segments = segments.take(np.argsort(order))
+        for document in documents:
+            _, _, packed = segments.take(document).buffers()
+            ids = np.frombuffer(packed, np.int32)
+            # Without byte fallback, a run of unknown characters is one unknown piece.
+            yield ids if self.byte_ids else ids[(ids != self.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
 
     def decode(self, ids: np.ndarray) -> str:
         known = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id).astype(np.intp)
@@ -222,13 +248,11 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = PieceModel(model_bytes.value)
         for batch in batches:
+            encodings = model.encode(text.as_py() or "" for text in batch)
             for start in range(0, len(batch), _OUTPUT_ROWS):
-                texts = batch.slice(start, _OUTPUT_ROWS).to_pylist()
-                encoded = [None if text is None else model.encode(text) for text in texts]
-                restored = [None if text is None else model.decode(ids) == text for text, ids in zip(texts, encoded)]
-                yield pa.StructArray.from_arrays(
-                    [pa.array(encoded, pa.list_(pa.int32())), pa.array(restored, pa.bool_())], ["ids", "round_trip"]
-                )
+                texts, encoded = batch.slice(start, _OUTPUT_ROWS), list(islice(encodings, _OUTPUT_ROWS))
+                restored = [model.decode(ids) == text for text, ids in zip(texts.to_pylist(), encoded)]
+                yield pa.StructArray.from_arrays([encoded, restored], ["ids", "round_trip"], mask=texts.is_null())
 
     encoding = F.col("token_ids")
     return docs.withColumn("token_ids", encode_texts(F.col("text").cast("string"))).withColumns(

@@ -30,8 +30,8 @@ def test_bpe_ids_equal_the_librarys_on_tricky_strings(piece_model):
     texts = ["".join(rng.choices(" \n\ra-=_.e1é😀漢▁", k=40)) for _ in range(500)]
     texts += [" " * n + "a" * n + " " * n for n in range(40)] + ["<s> <unk> <0x41>", Path(__file__).read_text()]
     model, library = pieces.PieceModel(Path(piece_model).read_bytes()), SentencePieceProcessor(model_file=piece_model)
-    assert [model.encode(text).tolist() for text in texts] == library.encode(texts)
-    assert [model.decode(model.encode(text)) for text in texts] == library.decode(library.encode(texts))
+    assert [ids.tolist() for ids in model.encode(texts)] == library.encode(texts)
+    assert list(map(model.decode, model.encode(texts))) == library.decode(library.encode(texts))
 
 
 def test_unigram_path_is_the_best_of_all_segmentations():
@@ -39,22 +39,21 @@ def test_unigram_path_is_the_best_of_all_segmentations():
     vocabulary = {"a", "b", "▁"} | {"".join(rng.choices("ab▁", k=rng.randint(2, 5))) for _ in range(40)}
     scores = {piece: -rng.randint(64, 4096) / 512 for piece in sorted(vocabulary)}
     model, library = pieces.PieceModel(unigram_model(scores)), SentencePieceProcessor(model_proto=unigram_model(scores))
-    for _ in range(200):
-        text = "".join(rng.choices("ab ", k=10))
-        ids = model.encode(text)
+    texts = ["".join(rng.choices("ab ", k=10)) for _ in range(200)]
+    for text, ids in zip(texts, model.encode(texts)):
         assert sum(map(library.get_score, ids.tolist())) == best_total(text.replace(" ", "▁"), scores)
         assert model.decode(ids) == text
 
 
 def test_a_piece_behind_an_output_link_can_win():
     scores = {"a": -1, "b": -9, "c": -9, "ab": -1, "bc": -1, "abc": -5}
-    assert pieces.PieceModel(unigram_model(scores)).encode("abc").tolist() == [1, 5]
+    assert next(pieces.PieceModel(unigram_model(scores)).encode(["abc"])).tolist() == [1, 5]
 
 
 def test_a_run_of_unknown_characters_is_one_unknown_piece():
     model_bytes = unigram_model({"a": -1, "▁": -1})
     expected = SentencePieceProcessor(model_proto=model_bytes).encode("axyza x")
-    assert pieces.PieceModel(model_bytes).encode("axyza x").tolist() == expected == [1, 0, 1, 2, 0]
+    assert next(pieces.PieceModel(model_bytes).encode(["axyza x"])).tolist() == expected == [1, 0, 1, 2, 0]
 
 
 def test_sample_documents_get_the_librarys_ids(spark, sample, piece_model):
@@ -77,7 +76,7 @@ def test_odd_rows_survive_the_round_trip_without_a_shuffle(odd_documents, odd_ro
 
 def test_an_endless_word_is_encoded_whole(piece_model):
     model, text = pieces.PieceModel(Path(piece_model).read_bytes()), "thean" * 100_000
-    assert model.decode(model.encode(text)) == text
+    assert model.decode(next(model.encode([text]))) == text
 
 
 def test_odd_ids_decode_to_placeholders(spark, piece_model):
