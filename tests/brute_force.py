@@ -1,4 +1,4 @@
-"""Q-learning written the plain way, one dictionary update after another."""
+"""Q-learning and connected components written the plain way, one dictionary update after another."""
 
 from collections import defaultdict
 from collections.abc import Iterable
@@ -32,3 +32,17 @@ def assert_q_table(df, q: dict, n_updates: dict) -> None:
     assert len(rows) == len(q)
     assert {tuple(row[:-2]): row.n_updates for row in rows} == n_updates
     assert {tuple(row[:-2]): row.q for row in rows} == pytest.approx(q, rel=1e-11, abs=1e-12)
+
+
+def smallest_reachable(nodes, pairs) -> dict:
+    root = {node: node for node in nodes}
+
+    def find(node):
+        while root[node] != node:
+            node = root[node]
+        return node
+
+    for pair in pairs:
+        low, high = sorted(map(find, pair))
+        root[high] = low
+    return {node: find(node) for node in nodes}
