@@ -1,6 +1,5 @@
 """Jobs that turn raw documents, pages, dialogues and embeddings into training data for language models.
 
 Each module holds one job from end to end: general operators that take DataFrames, and a function of a session and a
-data folder that applies them to a stored table. ``links`` holds the graph steps that the similarity jobs share.
-Nothing outside this package depends on it.
+data folder that applies them to a stored table. Nothing outside this package depends on it.
 """

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import to_lists, to_matrix
-from fitloom.llm.links import checkpoint_iteration, connected_components, local_stars, with_tiles
 from fitloom.llm.neighbours import with_vectors
+from fitloom.operators.components import checkpoint_iteration, connected_components, local_stars
+from fitloom.operators.skew import with_tiles
 
 THRESHOLD = 0.98
 SAMPLE_ROWS = 16_384

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import all_finite, to_matrix
-from fitloom.llm.links import checkpoint_iteration
+from fitloom.operators.components import checkpoint_iteration
 
 DEGREE = 48
 BEAM_WIDTH = 128

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import sum_batches
-from fitloom.llm.links import LINK_SCHEMA, connected_components, local_stars, with_tiles
-from fitloom.operators.skew import spread_small_scan
+from fitloom.operators.components import LINK_SCHEMA, connected_components, local_stars
+from fitloom.operators.skew import spread_small_scan, with_tiles
 from fitloom.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4

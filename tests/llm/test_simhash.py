@@ -10,7 +10,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fitloom.llm import links, simhash
+from fitloom.llm import simhash
+from tests.brute_force import smallest_reachable
 from tests.llm.conftest import prose
 from tests.support import stored_rows
 
@@ -22,20 +23,6 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
 
 
-def smallest_reachable(nodes, pairs) -> dict:
-    root = {node: node for node in nodes}
-
-    def find(node):
-        while root[node] != node:
-            node = root[node]
-        return node
-
-    for pair in pairs:
-        low, high = sorted(map(find, pair))
-        root[high] = low
-    return {node: find(node) for node in nodes}
-
-
 def test_sample_components_equal_those_of_all_pairs(spark, sample):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in stored_rows(sample, "documents")}
     near = [(a, b) for a, b in itertools.combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
@@ -87,15 +74,6 @@ def test_groups_widen_with_the_corpus():
     assert [len(simhash.group_widths(n, 4)) for n in (10**4, 10**7, 10**11)] == [5, 3, 2]
 
 
-def test_long_paths_and_stars_become_components(spark, many_partitions):
-    path = random.Random(3).sample(range(-200, 200), 400)
-    pairs = [*itertools.pairwise(path), *((5000, leaf) for leaf in range(1000, 1500)), (7000, 7000), (8000, 8001)] * 2
-    edges = spark.createDataFrame(pairs, links.LINK_SCHEMA)
-    expected = smallest_reachable(set(itertools.chain(*pairs)), pairs)
-    found = links.connected_components(edges, links_in_memory=100).collect()
-    assert sorted(map(tuple, found)) == sorted((node, root) for node, root in expected.items() if node != root)
-
-
 def test_odd_rows(odd_documents, odd_rows):
     docs = odd_documents.withColumns({"fingerprint": F.lit("mine"), "root": F.lit(1)})
     rows = simhash.simhash_components(docs).collect()
