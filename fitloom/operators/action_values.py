@@ -11,8 +11,10 @@ A logged step, besides its learner's keys, has:
 - ``next_actions``, the number of actions open there. Those never logged count as 0; pass 0 to leave them out.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 from uuid import uuid4
 
 import numpy as np
@@ -27,6 +29,7 @@ from fitloom.operators.skew import broadcast_if_small
 from fitloom.storage import ensure_checkpoint_dir
 
 SLICE_ROWS = 2_000_000
+PARALLEL_PASSES = 16
 MAX_TASK_EDGES = 1_000_000
 # Value iteration takes steps grouped by their learner's keys and these columns, with ``n_steps`` and ``reward_sum``.
 EDGE_COLUMNS = ["state_key", "action_no", "next_state_key", "next_actions"]
@@ -36,6 +39,8 @@ _PAIR = ["state_key", "action_no"]
 _SETTLED = 1e-14
 _SWEEPS_PER_CHECKPOINT = 4
 
+logger = logging.getLogger(__name__)
+
 
 def split_by_size(df: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of learners with at most ``max_rows`` rows, and those of larger ones or None. Keys must not be null."""
@@ -136,8 +141,9 @@ class QLearning:
 
     A pair's closing value is linear in its own opening value, so one correction carries along the whole history. What
     is left is the influence of successor states. Play that never returns to a state therefore settles in as many
-    passes as an episode has steps, however long the history; and each pass makes one more slice exact, so any log
-    settles.
+    passes as an episode has steps, however long the history. The slices are shuffled and stored once, and a pass folds
+    only those whose opening values changed. What has not settled after ``parallel_passes`` is finished one slice after
+    another, so no log costs more than that many folds per slice, plus one. The slice size changes only the rounding.
     """
 
     keys: Sequence[str]
@@ -145,6 +151,7 @@ class QLearning:
     alphas: Sequence[float]
     gammas: Sequence[float]
     slice_rows: int = SLICE_ROWS
+    parallel_passes: int = PARALLEL_PASSES
 
     def replay(self, steps: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """The keys and ``state_key, action_no, q, n_updates`` of every pair that ``steps`` update.
@@ -215,9 +222,13 @@ class QLearning:
 
     def _fold_in_slices(self, steps: DataFrame, known: DataFrame | None) -> DataFrame:
         ensure_checkpoint_dir(steps.sparkSession)
-        pair = [*self.keys, *_PAIR]
+        pair, slice_keys = [*self.keys, *_PAIR], [*self.keys, "slice_no"]
         numbered = running_sums(steps.dropDuplicates([*self.keys, *self.order]), self.keys, self.order, {"n": F.lit(1)})
         sliced = numbered.select(*steps.columns, F.floor((F.col("n") - 1) / self.slice_rows).alias("slice_no"))
+        # Unlike a checkpoint, a persisted table keeps its partitioning. A lost part is rebuilt from the numbered steps,
+        # which are checkpointed.
+        n_partitions = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sliced = sliced.repartition(n_partitions, *slice_keys).sortWithinPartitions(*slice_keys, *self.order).persist()
 
         zeros = {"q": F.array_repeat(F.lit(0.0), len(self.alphas)), "n_updates": F.lit(0).cast("bigint")}
         pairs = sliced.select(*pair).distinct().withColumns(zeros)
@@ -225,10 +236,21 @@ class QLearning:
             pairs = pairs.join(known, pair, "left_anti").unionByName(known.select(*pairs.columns))
         guesses = self._states(sliced, "slice_no").join(pairs, [*self.keys, "state_key"])
 
-        for _ in range(sliced.agg(F.max("slice_no")).first()[0] + 1):
-            guesses = self._corrected(self._fold(sliced, guesses, [*self.keys, "slice_no"], traced=True)).checkpoint()
-            if guesses.where(~F.col("settled")).isEmpty():
+        pending, standing, opening = sliced, None, guesses
+        for pass_no in count(1):
+            folded = self._fold(pending, opening, slice_keys, traced=True).withColumnRenamed("q", "closed")
+            guesses = self._corrected(folded if standing is None else folded.unionByName(standing)).checkpoint()
+            changed = guesses.where(~F.col("settled")).select(*slice_keys).distinct()
+            if pass_no >= self.parallel_passes:
+                changed = changed.groupBy(*self.keys).agg(F.min("slice_no").alias("slice_no"))
+            changed, all_settled = broadcast_if_small(changed)
+            if all_settled:
                 break
+            logger.info("after pass %d, %d slices are folded again", pass_no, changed.count())
+            pending, opening = (rows.join(changed, slice_keys, "left_semi") for rows in (sliced, guesses))
+            standing = guesses.join(changed, slice_keys, "left_anti").drop("q", "settled")
+        sliced.unpersist()
+
         last_values = guesses.groupBy(*pair).agg(
             F.max_by("closed", "slice_no").alias("q"),
             F.max("n_updates").alias("n_updates"),
@@ -238,29 +260,24 @@ class QLearning:
 
     def _corrected(self, folded: DataFrame) -> DataFrame:
         """Better opening values ``q`` for every slice and pair, and whether the last ones had ``settled``."""
-        pair, n_settings = [*self.keys, *_PAIR], len(self.alphas)
+        pair, n_settings, traces = [*self.keys, *_PAIR], len(self.alphas), ("opened", "closed", "retained")
 
         def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             handed_on = None
             for batch in batches:
-                opened, closed, retained = (to_matrix(batch[name], n_settings) for name in ("q", "closed", "retained"))
+                opened, closed, retained = (to_matrix(batch[name], n_settings) for name in traces)
                 better = opened.copy()
                 for row, continues in enumerate(batch["continues"].to_pylist()):
                     if continues:
                         better[row] = handed_on
                     handed_on = closed[row] + retained[row] * (better[row] - opened[row]) if continues else closed[row]
                 settled = np.isclose(better, opened, rtol=_SETTLED, atol=_SETTLED, equal_nan=True).all(axis=1)
-                unchanged = batch.drop_columns(["retained", "q", "continues"])
+                unchanged = batch.drop_columns("continues")
                 yield unchanged.append_column("q", to_lists(better)).append_column("settled", pa.array(settled))
 
-        chains = (
-            folded.withColumnRenamed("q", "closed")
-            .withColumnRenamed("opened", "q")
-            .withColumn("continues", F.row_number().over(Window.partitionBy(*pair).orderBy("slice_no")) > 1)
-            .sortWithinPartitions(*pair, "slice_no")
-        )
-        kept = chains.drop("retained", "q", "continues").schema.toDDL()
-        return chains.mapInArrow(correct, f"{kept}, q array<double>, settled boolean")
+        continues = F.row_number().over(Window.partitionBy(*pair).orderBy("slice_no")) > 1
+        chains = folded.withColumn("continues", continues).sortWithinPartitions(*pair, "slice_no")
+        return chains.mapInArrow(correct, f"{folded.schema.toDDL()}, q array<double>, settled boolean")
 
 
 def sweep_values(

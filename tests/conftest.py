@@ -65,15 +65,22 @@ def many_partitions(configure) -> None:
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
+def samples_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(samples_dir) -> str:
     """The sample tables at scale 0.01."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample() -> str:
+def large_sample(samples_dir) -> str:
     """The sample tables at scale 0.1."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(samples_dir, "sf0.1")
 
 
 @pytest.fixture(scope="session")

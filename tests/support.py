@@ -1,13 +1,17 @@
 """Reading tables outside Spark and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fitloom.sources import schemas
@@ -50,6 +54,25 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collects the formatted plan of every frame that is written or checkpointed meanwhile."""
+    plans = []
+
+    def recording(action):
+        def record(target, *args, **kwargs):
+            outcome, df = action(target, *args, **kwargs), target if isinstance(target, DataFrame) else target._df
+            plans.append(df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted"))
+            return outcome
+
+        return record
+
+    with ExitStack() as patches:
+        for owner, name in ((DataFrameWriter, "parquet"), (DataFrameWriter, "csv"), (ClassicDataFrame, "checkpoint")):
+            patches.enter_context(patch.object(owner, name, recording(getattr(owner, name))))
+        yield plans
+
+
 def is_finite(value: float | None) -> bool:
     return value is not None and math.isfinite(value)
 

@@ -1,7 +1,9 @@
 """Q-learning, value sweeps and policies on agent logs."""
 
 import math
+import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import product
 from statistics import fmean
 
@@ -13,7 +15,7 @@ from fitloom.plans import agents
 from fitloom.plans.agents import STEP_ORDER, training_steps
 from fitloom.plans.agents_sql import GREEDY_POLICIES, REPLAY_BUFFERS, SWEPT_VALUES
 from tests.brute_force import agent_q_tables, assert_q_table, distinct_steps
-from tests.support import assert_matches_sql, is_finite, run_sql, stored_rows
+from tests.support import assert_matches_sql, is_finite, recorded_plans, run_sql, stored_rows
 
 
 def logged_tests(data_dir: str) -> dict[int, dict]:
@@ -117,3 +119,24 @@ def test_epsilon_greedy_explores_at_the_given_rate_and_uniformly(spark, any_tabl
     for n_actions, counts in explored.items():
         assert counts.keys() == set(range(n_actions))
         assert all(abs(n - counts.total() / n_actions) <= 2 * math.sqrt(counts.total()) for n in counts.values())
+
+
+@pytest.mark.parametrize(("is_cyclic", "most_refolds"), [(False, 3 * 11), (True, 4 * 11)], ids=["acyclic", "cyclic"])
+def test_folds_grow_with_the_slices_and_not_with_their_square(spark, caplog, is_cyclic, most_refolds):
+    # Twelve slices of a walk through three states, which either ends after the third or goes round.
+    def step(n: int) -> tuple:
+        return 1, n, str(n % 3), 0, str((n + 1) % 3) if is_cyclic or n % 3 < 2 else None, 1, float(n % 5), False
+
+    schema = """agent_id int, step_id int, state_key string, action_no int, next_state_key string, next_actions int,
+        reward double, overwrite boolean"""
+    steps = spark.createDataFrame(map(step, range(360)), schema).coalesce(1)
+    whole = QLearning(["agent_id"], ["step_id"], [0.1], [0.9])
+    with caplog.at_level("INFO", "fitloom"), recorded_plans() as plans:
+        sliced = replace(whole, slice_rows=30, parallel_passes=4).replay(steps)
+    values = [[row.q[0] for row in sorted(learned.collect())] for learned in (sliced, whole.replay(steps))]
+    assert values[0] == pytest.approx(values[1], rel=1e-13)
+
+    refolds = [record.args[1] for record in caplog.records if record.name.startswith("fitloom")]
+    assert sum(refolds) <= most_refolds and (is_cyclic or len(refolds) == 3)
+    passes = [plan.partition("FlatMapCoGroupsInArrow")[2] for plan in plans if "FlatMapCoGroupsInArrow" in plan]
+    assert passes and not any("Exchange" in below[: below.index("InMemoryTableScan")] for below in passes)
