@@ -7,7 +7,7 @@ Candidate pairs never become rows. The vectors of a bucket meet in a matrix prod
 leave the task. Each vector ``seeks`` partners, ``offers`` itself as one, or both. A crowded bucket is cut into tiles of
 about 4,096 seekers by 4,096 offers; every pair falls in exactly one tile, so no task grows with the bucket and no
 candidate is lost. A pair that collides in several tables is reported by the first, which spares a shuffle to remove
-repeats.
+repeats. A shuffled row is just a vector; its codes in the earlier tables are computed again if it has a partner.
 
 The module holds, in this order: distances, the search within buckets, the Spark ML estimator and model, and the jobs.
 """
@@ -30,7 +30,7 @@ from fitloom.functions.arrays import all_finite, to_lists, to_matrix
 from fitloom.operators.estimators import SAVED_STAGE, VECTOR, VectorStage
 from fitloom.operators.skew import broadcast_if_small
 from fitloom.sources.schemas import EMBEDDINGS, FEATURE_VECTORS
-from fitloom.storage import ensure_checkpoint_dir, latest_version, next_version
+from fitloom.storage import MARK_SUCCESS, ensure_checkpoint_dir, latest_version, next_version
 
 N_FEATURES = 32
 N_TABLES = 3
@@ -41,8 +41,10 @@ EMBEDDING_WIDTH = 64
 EMBEDDING_BUCKET_ROWS = 16
 DISTANCE_DECIMALS = 9
 
-# ``packed`` is the unit vector followed by the codes, as bytes, which Spark sorts and moves far faster than arrays.
+# ``packed`` is the vector as bytes, which Spark sorts and moves far faster than arrays.
 INDEX_SCHEMA = "id bigint, codes array<bigint>, packed binary"
+SAVED_INDEX_SCHEMA = "table_no int, code bigint, id bigint, seeks boolean, offers boolean, packed binary, shard int"
+INDEX_SHARDS = 16
 # Around this size, comparing a vector with its bucket costs about as much as shuffling it there.
 TARGET_BUCKET_ROWS = 512
 TILE_ROWS = 4096
@@ -135,17 +137,14 @@ def _pack(words: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(8 * words.shape[1]), len(words), buffers).cast(pa.binary())
 
 
-def _unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The unit vectors and the codes in byte strings of equal length."""
-    words = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.int64).reshape(len(packed), -1)
-    return words.view(np.float64)[:, :width], words[:, width:]
+def _unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors in byte strings of equal length."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.float64).reshape(len(packed), -1)
 
 
-def _bucket_members(indexed: DataFrame, width: int) -> DataFrame:
-    """One row per indexed vector and hash table. ``packed`` keeps only the codes of the earlier tables."""
-    own_part = F.substring("packed", 1, 8 * (width + F.col("table_no")))
-    members = indexed.select("*", F.posexplode("codes").alias(*_BUCKET_KEYS))
-    return members.select(*_BUCKET_KEYS, "id", "seeks", "offers", own_part.alias("packed"))
+def _bucket_members(indexed: DataFrame) -> DataFrame:
+    """One row per indexed vector and hash table, of the same size in every table."""
+    return indexed.select(F.posexplode("codes").alias(*_BUCKET_KEYS), "id", "seeks", "offers", "packed")
 
 
 def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
@@ -181,13 +180,23 @@ def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
 class _Tile:
     """The members of one tile as arrays in id order, so that comparing positions compares ids."""
 
-    def __init__(self, members: pa.Table, width: int) -> None:
+    def __init__(self, members: pa.Table, planes: np.ndarray, bits: int) -> None:
         ids = members["id"].to_numpy()
         by_id = np.argsort(ids)
-        units, earlier_codes = _unpack(members["packed"], width)
-        self.ids, self.units, self.earlier_codes = ids[by_id], units[by_id], earlier_codes[by_id]
+        self.ids, self.vectors = ids[by_id], _unpack(members["packed"])[by_id]
+        self.units = _unit_rows(self.vectors)
         self.seekers, self.offers = (np.flatnonzero(members[role].to_numpy()[by_id]) for role in ("seeks", "offers"))
         self.is_diagonal = members["tile_row"][0] == members["tile_col"][0]
+        self.table_no, self.bits = members["table_no"][0].as_py(), bits
+        self.earlier_planes = planes[: self.table_no * bits]
+        self._codes = np.full((len(ids), self.table_no), -1)
+
+    def earlier_codes(self, positions: np.ndarray) -> np.ndarray:
+        """The codes of some members in the tables before this one, computed when they are first asked for."""
+        new = np.unique(positions[(self._codes[positions, :1] < 0).any(axis=1)])
+        if len(new):
+            self._codes[new] = _bucket_codes(self.vectors[new], self.earlier_planes, self.bits)
+        return self._codes[positions]
 
     def cosines(self, upper_half: bool = False) -> _Found:
         """The cosines of seekers × offers, a few seekers at a time, each in the memory of the one before."""
@@ -202,13 +211,13 @@ class _Tile:
             yield seekers, offers, np.matmul(self.units[seekers], offered[first:].T, out=out)
 
 
-def _search_tiles(tiles: DataFrame, width: int, search: Callable[[_Tile], _Found]) -> DataFrame:
+def _search_tiles(tiles: DataFrame, planes: np.ndarray, bits: int, search: Callable[[_Tile], _Found]) -> DataFrame:
     """``seeker_id, offer_id, distance`` of what ``search`` finds in each tile, less what an earlier table found."""
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = _Tile(pa.Table.from_batches(batches), width)
+        tile = _Tile(pa.Table.from_batches(batches), planes, bits)
         for a, b, distances in search(tile):
-            is_new = (tile.earlier_codes[a] != tile.earlier_codes[b]).all(axis=1)
+            is_new = (tile.earlier_codes(a) != tile.earlier_codes(b)).all(axis=1)
             if is_new.any():
                 yield pa.record_batch(
                     {"seeker_id": tile.ids[a[is_new]], "offer_id": tile.ids[b[is_new]], "distance": distances[is_new]}
@@ -226,10 +235,12 @@ class _LshParams(VectorStage):
         Params._dummy(), "planes", "the planes, table after table; drawn unless given", TypeConverters.toListListFloat
     )
     tileRows = Param(Params._dummy(), "tileRows", "larger buckets are spread over several tasks", TypeConverters.toInt)
+    indexShards = Param(Params._dummy(), "indexShards", "number of folders of a saved index", TypeConverters.toInt)
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(outputCol="hashes", numHashTables=1, bitsPerTable=1, seed=0, tileRows=TILE_ROWS)
+        self._setDefault(outputCol="hashes", numHashTables=1, bitsPerTable=1, seed=0)
+        self._setDefault(tileRows=TILE_ROWS, indexShards=INDEX_SHARDS)
 
     def getBitsPerTable(self) -> int:
         return self.getOrDefault(self.bitsPerTable)
@@ -276,7 +287,7 @@ class HyperplaneLshModel(Model, _LshParams):
     """Hashes vectors and searches among them.
 
     Vectors without exactly one finite entry per feature hash to null and take no part in searches. The joins identify
-    vectors by a unique integer column and return ids only; join other columns back as needed.
+    vectors by a unique integer column and return ids; the similarity join can also take and return any rows.
     """
 
     def __init__(self, **params) -> None:
@@ -305,7 +316,7 @@ class HyperplaneLshModel(Model, _LshParams):
         return self._with_vector(dataset).withColumn(self.getOutputCol(), self.signs(VECTOR)).drop(VECTOR)
 
     def index(self, dataset: DataFrame, idCol: str) -> DataFrame:
-        """The usable vectors with their buckets: the form in which a collection is searched, or stored for that."""
+        """The usable vectors with their buckets: the form in which a collection is searched."""
         if not isinstance(dataset.schema[idCol].dataType, IntegralType):
             raise TypeError(f"id column {idCol!r} must hold integers")
         planes, bits = self.getPlanes(), self.getBitsPerTable()
@@ -314,8 +325,7 @@ class HyperplaneLshModel(Model, _LshParams):
             for batch in batches:
                 matrix = to_matrix(batch[VECTOR], planes.shape[1])
                 codes = _bucket_codes(matrix, planes, bits)
-                packed = _pack(np.hstack([_unit_rows(matrix).view(np.int64), codes]))
-                yield pa.record_batch({"id": batch["id"], "codes": to_lists(codes), "packed": packed})
+                yield pa.record_batch({"id": batch["id"], "codes": to_lists(codes), "packed": _pack(matrix + 0.0)})
 
         return (
             self._with_vector(dataset)
@@ -340,32 +350,58 @@ class HyperplaneLshModel(Model, _LshParams):
             .withColumn("rank_no", F.row_number().over(Window.orderBy(distCol, idCol)))
         )
 
-    def approxSimilarityJoin(self, left: DataFrame, right: DataFrame, threshold: float, idCol: str) -> DataFrame:
-        """``left_id, right_id, distance`` for the pairs that share a bucket and are closer than ``threshold``."""
+    def approxSimilarityJoin(
+        self, left: DataFrame, right: DataFrame, threshold: float, idCol: str | None = None, distCol: str = "distance"
+    ) -> DataFrame:
+        """The pairs that share a bucket and are closer than ``threshold``, with their distance.
+
+        They are named by ``left_id`` and ``right_id``. Without ``idCol`` they are the whole rows, as ``datasetA`` and
+        ``datasetB``, which are joined back after the search so that they do not travel to every table.
+        """
         ensure_checkpoint_dir(left.sparkSession)
+        if idCol is None:
+            row_id, vector = F.monotonically_increasing_id().alias("_id"), self.getInputCol()
+            ours = left.select(row_id, vector, F.struct("*").alias("datasetA")).checkpoint()
+            theirs = right.select(row_id, vector, F.struct("*").alias("datasetB")).checkpoint()
+            return (
+                self.approxSimilarityJoin(ours, theirs, threshold, "_id", distCol)
+                .join(ours.select(F.col("_id").alias("left_id"), "datasetA"), "left_id")
+                .join(theirs.select(F.col("_id").alias("right_id"), "datasetB"), "right_id")
+                .select("datasetA", "datasetB", distCol)
+            )
         seekers = self.index(left, idCol).withColumns({"seeks": F.lit(True), "offers": F.lit(False)})
         offers = self.index(right, idCol).withColumns({"seeks": F.lit(False), "offers": F.lit(True)})
-        members = _bucket_members(seekers.unionByName(offers).checkpoint(), self.getNumFeatures())
-        return self._close_pairs(members, threshold).toDF("left_id", "right_id", "distance")
+        members = _bucket_members(seekers.unionByName(offers).checkpoint())
+        return self._close_pairs(members, threshold).toDF("left_id", "right_id", distCol)
 
     def approxSelfJoin(self, dataset: DataFrame, threshold: float, idCol: str) -> DataFrame:
         """``id_a, id_b, distance``: the same within one table, each pair once with its lower id first."""
         ensure_checkpoint_dir(dataset.sparkSession)
         indexed = self.index(dataset, idCol).checkpoint().withColumns({"seeks": F.lit(True), "offers": F.lit(True)})
-        members = _bucket_members(indexed, self.getNumFeatures())
+        members = _bucket_members(indexed)
         return self._close_pairs(members, threshold, unordered=True).toDF("id_a", "id_b", "distance")
 
+    def saveIndex(self, dataset: DataFrame, idCol: str, path: str) -> None:
+        """Store a collection bucket by bucket, in ``indexShards`` folders, for ``matchIndex``."""
+        indexed = self.index(dataset, idCol).withColumns({"seeks": F.lit(False), "offers": F.lit(True)})
+        members = _bucket_members(indexed).withColumn("shard", self._shard()).hint("rebalance", "shard")
+        in_order = members.sortWithinPartitions("shard", *_BUCKET_KEYS)
+        in_order.write.options(**MARK_SUCCESS).partitionBy("shard").parquet(path)
+
+    def _shard(self) -> Column:
+        return F.pmod(F.hash(*_BUCKET_KEYS), F.lit(self.getOrDefault(self.indexShards)))
+
     def matchIndex(self, dataset: DataFrame, index: DataFrame, threshold: float, idCol: str) -> DataFrame:
-        """``new_id, stored_id, distance``: a similarity join of a few new vectors with a large stored ``index``.
+        """``new_id, stored_id, distance``: a similarity join of a few new vectors with a large saved ``index``.
 
-        Stored vectors are shuffled only for the buckets that a new vector falls in.
+        Only the shards that a new vector falls in are read, and of those only its buckets are shuffled.
         """
         ensure_checkpoint_dir(dataset.sparkSession)
-        width = self.getNumFeatures()
         new = self.index(dataset, idCol).checkpoint()
-        seekers = _bucket_members(new.withColumns({"seeks": F.lit(True), "offers": F.lit(False)}), width)
-        offers = _bucket_members(index.withColumns({"seeks": F.lit(False), "offers": F.lit(True)}), width)
+        seekers = _bucket_members(new.withColumns({"seeks": F.lit(True), "offers": F.lit(False)}))
         visited, _ = broadcast_if_small(seekers.select(*_BUCKET_KEYS).distinct())
+        shards = [shard for (shard,) in visited.select(self._shard()).distinct().collect()]
+        offers = index.where(F.col("shard").isin(shards)).drop("shard")
         members = seekers.unionByName(offers.join(visited, _BUCKET_KEYS, "left_semi"))
         return self._close_pairs(members, threshold).toDF("new_id", "stored_id", "distance")
 
@@ -377,12 +413,14 @@ class HyperplaneLshModel(Model, _LshParams):
         Among neighbours that point the same way only the lowest ids can ever rank, so the others are not compared. The
         result is the same, and a large group of equal or rescaled vectors costs linear rather than quadratic time.
         """
-        width, n_wanted, steps_per_unit = self.getNumFeatures(), k + skipSelf, 10.0**DISTANCE_DECIMALS
+        planes, bits = self.getPlanes(), self.getBitsPerTable()
+        n_wanted, steps_per_unit = k + skipSelf, 10.0**DISTANCE_DECIMALS
 
         # Rescaled copies differ in the last bits of their unit vectors, far below the decimals of a distance.
         @F.arrow_udf("binary")
         def direction(packed: pa.Array) -> pa.Array:
-            units, codes = _unpack(packed, width)
+            vectors = _unpack(packed)
+            units, codes = _unit_rows(vectors), _bucket_codes(vectors, planes, bits)
             return _pack(np.hstack([np.rint(np.ldexp(units, _DIRECTION_BITS)).astype(np.int64), codes]))
 
         def nearest_in_tile(tile: _Tile) -> _Found:
@@ -406,8 +444,8 @@ class HyperplaneLshModel(Model, _LshParams):
             .drop("direction", "copy_no")
             .withColumns({"seeks": F.lit(False), "offers": F.lit(True)})
         )
-        members = _bucket_members(seeking.unionByName(offered).checkpoint(), width)
-        pairs = _search_tiles(_tiles(members, self.getOrDefault(self.tileRows)), width, nearest_in_tile)
+        members = _bucket_members(seeking.unionByName(offered).checkpoint())
+        pairs = _search_tiles(_tiles(members, self.getOrDefault(self.tileRows)), planes, bits, nearest_in_tile)
         if skipSelf:
             pairs = pairs.where(F.col("seeker_id") != F.col("offer_id"))
         nearest_first = Window.partitionBy("seeker_id").orderBy("distance", "offer_id")
@@ -422,9 +460,9 @@ class HyperplaneLshModel(Model, _LshParams):
             only_ascending = unordered and tile.is_diagonal
             for seekers, offers, cosines in tile.cosines(only_ascending):
                 is_close = cosines >= lowest_cosine
-                if tile.earlier_codes.size and np.count_nonzero(is_close) > is_close.size // 8:
+                if tile.table_no and np.count_nonzero(is_close) > is_close.size // 8:
                     # A dense cluster has nearly all met in the first table; drop that before any work per pair.
-                    is_close &= tile.earlier_codes[seekers, :1] != tile.earlier_codes[offers, 0]
+                    is_close &= tile.earlier_codes(seekers)[:, :1] != tile.earlier_codes(offers)[:, 0]
                 cells = np.flatnonzero(is_close)
                 a, b = seekers[cells // len(offers)], offers[cells % len(offers)]
                 distances = _rounded_distances(cosines.ravel()[cells])
@@ -438,7 +476,7 @@ class HyperplaneLshModel(Model, _LshParams):
         tiles = _tiles(members, self.getOrDefault(self.tileRows))
         if unordered:
             tiles = tiles.where(F.col("tile_row") <= F.col("tile_col"))
-        return _search_tiles(tiles, width, close_in_tile)
+        return _search_tiles(tiles, self.getPlanes(), self.getBitsPerTable(), close_in_tile)
 
 
 def lsh_fit_and_hash(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -536,7 +574,7 @@ def _codes_at_every_length(vector: str) -> Column:
 def lsh_bucket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket counts and sizes at several hash lengths, to foresee the cost and skew of a search.
 
-    The pairs that share a bucket are counted from bucket sizes and never formed. The count is null beyond 64 bits.
+    The pairs that share a bucket are counted from bucket sizes and never formed. A count beyond 64 bits is an error.
     """
     buckets = (
         spark.read.schema(FEATURE_VECTORS)
@@ -547,10 +585,11 @@ def lsh_bucket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("size"))
     )
     size = F.col("size")
+    n_pairs = (F.sum(size.cast("decimal(18, 0)") * (size - 1)) / 2).try_cast("bigint")
     tables = buckets.groupBy("slot").agg(
         F.count("*").alias("n_buckets"),
         F.max(size).alias("largest"),
-        (F.sum(size.cast("decimal(18, 0)") * (size - 1)) / 2).try_cast("bigint").alias("n_pairs"),
+        F.coalesce(n_pairs, F.raise_error("more pairs share a bucket than 64 bits can count")).alias("n_pairs"),
     )
     bits = F.get(F.lit(list(HASH_LENGTHS)), (F.col("slot") / N_TABLES).cast("int"))
     table_no = F.col("slot") % N_TABLES

@@ -5,27 +5,25 @@ result. All it knows is kept under ``out_dir``, so calling it again with the sam
 failure, resumes without losing or recounting a row.
 
 The aggregates set no watermark, because a row counts however late it comes and a copy must be recognised however long
-after its original. Their state therefore grows with the distinct input, spread over all partitions by row id; on a
-cluster use the RocksDB state store. The replay buffer and the card count forget whatever can no longer matter.
+after its original. Their state therefore grows with the distinct input, spread over all partitions by row id; the
+command line keeps it in RocksDB. The other jobs keep their state in bucketed tables, of which a batch reads and writes
+only the buckets that it touches. The replay buffer and the card count forget whatever can no longer matter.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 from uuid import uuid4
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fitloom.operators.action_values import QLearning
 from fitloom.operators.estimators import SAVED_STAGE
 from fitloom.plans.agents import ALPHA, GAMMA, REPLAY_CAPACITY, STEP_ORDER, TRANSITION_COLUMNS, training_steps
 from fitloom.plans.blackjack import BEST_TOTAL, RESHUFFLE_BELOW, card_weight
-from fitloom.plans.hashing import INDEX_SCHEMA, MATCH_DISTANCE, HyperplaneLsh, HyperplaneLshModel
+from fitloom.plans.hashing import MATCH_DISTANCE, SAVED_INDEX_SCHEMA, HyperplaneLsh, HyperplaneLshModel
 from fitloom.plans.plates import photo_readings, read_alphabet
 from fitloom.plans.regression import N_FEATURES, GradientRegression, GradientRegressionModel
 from fitloom.plans.searches import node_visits
@@ -46,10 +44,10 @@ from fitloom.storage import (
     matching_paths,
     next_version,
 )
-from fitloom.streaming.tables import N_BATCHES, BatchTable, streamable_folder
+from fitloom.streaming.tables import MAX_FILES_PER_BATCH, N_BATCHES, BatchTable, stream_pattern, streamable_folder
 
 MAX_DELAY_SECONDS = 3600
-_ROWS_BETWEEN_TRIMS = 250_000
+MAX_STEPS_PER_BATCH = 1_000_000_000
 _N_SALTS = 64
 
 
@@ -86,7 +84,7 @@ def stream_mean_reward(spark: SparkSession, data_dir: str, out_dir: str | None =
     means = BatchTable(spark, f"{out_dir}/means", updates.schema, ["agent_id", "phase"])
     writer = updates.writeStream.outputMode("update").foreachBatch(means.commit)
     writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return means.read()
+    return means.finish()
 
 
 def stream_rollout_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +104,7 @@ def stream_rollout_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     nodes = BatchTable(spark, f"{out_dir}/nodes", updates.schema, ["search_id", "node_path"])
     writer = updates.writeStream.outputMode("update").foreachBatch(nodes.commit)
     writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return nodes.read()
+    return nodes.finish()
 
 
 def stream_plate_reading(
@@ -120,7 +118,7 @@ def stream_plate_reading(
     readings = BatchTable(spark, f"{out_dir}/readings", updates.schema, ["file_path"])
     writer = updates.writeStream.outputMode("update").foreachBatch(readings.commit)
     writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return readings.read()
+    return readings.finish()
 
 
 def stream_best_epoch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -138,13 +136,14 @@ def stream_best_epoch(spark: SparkSession, data_dir: str, out_dir: str | None =
         .where(F.col("phase") == "val")
         .drop("logged_at")
     )
-    losses = BatchTable(spark, f"{out_dir}/losses", entries.schema)
+    losses = BatchTable(spark, f"{out_dir}/losses", entries.schema, bucket_by="training_id")
     best = BatchTable(spark, f"{out_dir}/best", "training_id bigint, best_epoch int, best_loss double", ["training_id"])
 
     def rank_again(arrived: DataFrame, batch_id: int) -> None:
         losses.commit(arrived, batch_id)
         trainings = arrived.select("training_id").distinct()
-        epochs = epoch_metrics(losses.read(before=batch_id + 1).join(trainings, "training_id", "left_semi"))
+        known = losses.read(buckets=losses.buckets_of(trainings))
+        epochs = epoch_metrics(known.join(trainings, "training_id", "left_semi"))
         leader = F.min(F.when(F.col("val_loss").isNotNull(), F.struct("val_loss", "epoch_no")))
         leaders = epochs.groupBy("training_id").agg(
             leader["epoch_no"].alias("best_epoch"), leader["val_loss"].alias("best_loss")
@@ -153,7 +152,7 @@ def stream_best_epoch(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     writer = entries.writeStream.foreachBatch(rank_again)
     writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return best.read().where(F.col("best_epoch").isNotNull())
+    return best.finish().where(F.col("best_epoch").isNotNull())
 
 
 def stream_replay_buffer(
@@ -162,63 +161,32 @@ def stream_replay_buffer(
     """Keep each agent's latest 10,000 training transitions as steps arrive; ``age`` is 0 for the newest.
 
     A late step takes its place by the time it was acted, and a copy never brings back an evicted step. An agent's
-    latest steps are among the latest of any part of its steps. So a hot agent is trimmed in every input partition, then
-    per salt, and only what could survive reaches the task that holds its state.
+    latest steps are among the latest of any part of its steps. So they are trimmed per salt first, and only what could
+    survive reaches the task that ranks a hot agent.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/replay-buffer-{uuid4().hex}"
-
-    def newest_steps(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
-        distinct = pd.concat(frames, ignore_index=True).drop_duplicates("step_id")
-        return distinct.sort_values(STEP_ORDER, ascending=False).groupby("agent_id", sort=False).head(capacity)
-
-    def trim(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, n_untrimmed = [], 0
-        for frame in frames:
-            held.append(frame)
-            n_untrimmed += len(frame)
-            if n_untrimmed > _ROWS_BETWEEN_TRIMS:
-                # Only agents with a full buffer are worth holding on to; the others would just fill the memory.
-                kept = newest_steps(held)
-                is_full = kept.groupby("agent_id")["step_id"].transform("size") == capacity
-                yield kept[~is_full]
-                held, n_untrimmed = [kept[is_full]], 0
-        if held:
-            yield newest_steps(held)
-
-    def push(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored = [pa.ipc.deserialize_pandas(state.get[0], use_threads=False)] if state.exists else []
-        buffer = newest_steps(trim(chain(stored, frames)))
-        state.update((pa.ipc.serialize_pandas(buffer, nthreads=1, preserve_index=False).to_pybytes(),))
-        step_ids, transitions = buffer["step_id"].to_numpy(), buffer["transition"].to_numpy()
-        yield pd.DataFrame([{"agent_id": key[0], "step_ids": step_ids, "transitions": transitions}])
-
     source, files_per_batch = streamable_folder(spark, f"{data_dir}/agent_steps.parquet", f"{out_dir}/input")
     steps = spark.readStream.schema(AGENT_STEPS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    schema = "agent_id bigint, step_ids array<bigint>, transitions array<string>"
-    # Transitions pass through pandas as JSON text, because pandas cannot tell a null reward from NaN.
-    pushed = steps.where(F.col("phase") == "train").select(
-        "agent_id",
-        "step_id",
-        F.unix_micros("acted_at").alias("acted_at"),
-        F.to_json(F.struct(*TRANSITION_COLUMNS)).alias("transition"),
-    )
-    updates = (
-        pushed.mapInPandas(trim, pushed.schema)
-        .repartition("agent_id", F.pmod(F.xxhash64("step_id"), _N_SALTS))
-        .mapInPandas(trim, pushed.schema)
-        .groupBy("agent_id")
-        .applyInPandasWithState(push, schema, "steps binary", "update", GroupStateTimeout.NoTimeout)
-    )
-    buffers = BatchTable(spark, f"{out_dir}/buffers", schema, ["agent_id"])
-    writer = updates.writeStream.outputMode("update").foreachBatch(buffers.commit)
-    writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    pushed = steps.where(F.col("phase") == "train").select("agent_id", *STEP_ORDER, *TRANSITION_COLUMNS)
+    buffers = BatchTable(spark, f"{out_dir}/buffers", f"{pushed.schema.toDDL()}, age int", bucket_by="agent_id")
+    newest_first = Window.orderBy(*map(F.desc, STEP_ORDER))
+
+    def push(arrived: DataFrame, batch_id: int) -> None:
+        touched = buffers.buckets_of(arrived)
+        newest = (
+            arrived.unionByName(buffers.read(batch_id, touched).drop("age"))
+            .distinct()
+            .withColumn("salt", F.pmod(F.xxhash64("step_id"), _N_SALTS))
+            .withColumn("age", F.row_number().over(newest_first.partitionBy("agent_id", "salt")) - 1)
+            .where(F.col("age") < capacity)
+            .withColumn("age", F.row_number().over(newest_first.partitionBy("agent_id")) - 1)
+            .where(F.col("age") < capacity)
+        )
+        buffers.commit(newest.drop("salt"), batch_id, replacing=touched)
 
-    transition = F.from_json("step.transitions", steps.select(*TRANSITION_COLUMNS).schema)
-    return (
-        buffers.read()
-        .select("agent_id", F.posexplode(F.arrays_zip("step_ids", "transitions")).alias("age", "step"))
-        .select(F.col("step.step_ids").alias("step_id"), "agent_id", "age", F.inline(F.array(transition)))
-    )
+    writer = pushed.writeStream.foreachBatch(push)
+    writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return buffers.finish().select("step_id", "agent_id", "age", *TRANSITION_COLUMNS)
 
 
 def stream_card_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -240,16 +208,17 @@ def stream_card_count(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.when(F.col("holder") == "player", F.col("card")).alias("player_card"),
         card_weight("card").alias("weight"),
     )
-    open_shoes = BatchTable(spark, f"{out_dir}/open_shoes", cards.schema)
+    open_shoes = BatchTable(spark, f"{out_dir}/open_shoes", cards.schema, bucket_by="table_id")
     schema = "table_id bigint, first_hand bigint, last_hand bigint, n_cards bigint, card_count double"
-    counts = BatchTable(spark, f"{out_dir}/counts", schema)
+    counts = BatchTable(spark, f"{out_dir}/counts", schema, ["table_id"])
 
     # Face-down cards are turned, and so counted, unless the player busts.
     face_up_weight = F.sum(F.when(F.col("face_up"), F.col("weight")).otherwise(0.0))
     counted_weight = F.when(F.sum("player_card") > BEST_TOTAL, face_up_weight).otherwise(F.sum("weight"))
 
     def count_again(arrived: DataFrame, batch_id: int) -> None:
-        known = open_shoes.read(before=batch_id).unionByName(arrived)
+        touched = open_shoes.buckets_of(arrived)
+        known = open_shoes.read(batch_id, touched).unionByName(arrived)
         reshuffles = known.where(F.col("fresh_deck")).groupBy("table_id").agg(F.max("hand_no").alias("shoe_start"))
         # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
         current = (
@@ -258,9 +227,9 @@ def stream_card_count(spark: SparkSession, data_dir: str, out_dir: str | None =
             .drop("shoe_start")
             .distinct()
         )
-        open_shoes.replace(current, batch_id)
+        open_shoes.commit(current, batch_id, replacing=touched)
         tables = (
-            open_shoes.read(before=batch_id + 1)
+            open_shoes.read(buckets=touched)
             .groupBy("table_id", "hand_no")
             .agg(F.count("*").alias("n_cards"), counted_weight.alias("weight"))
             .groupBy("table_id")
@@ -271,33 +240,38 @@ def stream_card_count(spark: SparkSession, data_dir: str, out_dir: str | None =
                 F.sum("weight").alias("card_count"),
             )
         )
-        counts.replace(tables, batch_id)
+        counts.commit(tables, batch_id)
 
     writer = cards.writeStream.foreachBatch(count_again)
     writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return counts.read()
+    open_shoes.finish()
+    return counts.finish()
 
 
-def _deliver_in_arrival_order(steps: DataFrame, inbox: str) -> Iterator[str]:
-    """Play stored steps into ``inbox`` by ``received_at``, in a few deliveries of about equal size.
+def _deliver_in_arrival_order(spark: SparkSession, table_path: str, inbox: str) -> list[str]:
+    """Cut the training steps of the table's new files into deliveries by ``received_at``; return all, oldest first.
 
-    After each, yields the pattern that matches all complete deliveries. Those of an earlier call are not repeated:
-    delivering goes on after the last row that is there.
+    A stream keeps track of which files have been delivered, so new rows are taken whatever their time.
     """
-    spark, received = steps.sparkSession, F.col("received_at")
-    names = [marker.split("/")[-2] for marker in matching_paths(spark, f"{inbox}/*/{SUCCESS_MARKER}")]
-    if names:
-        delivered = f"{inbox}/{{{','.join(names)}}}"
-        yield delivered
-        (last_micros,) = spark.read.parquet(delivered).agg(F.max(F.unix_micros(received))).first()
-        steps = steps.where(received > F.timestamp_micros(F.lit(last_micros)))
-    shares = [delivery / N_BATCHES for delivery in range(1, N_BATCHES + 1)]
-    (cuts,) = steps.agg(F.percentile_approx(F.unix_micros(received), shares, 100)).first()
-    for cut in sorted(set(cuts or ())):
-        path, is_in = next_version(spark, inbox), received <= F.timestamp_micros(F.lit(cut))
-        steps.where(is_in).write.options(**MARK_SUCCESS).parquet(path)
-        steps, names = steps.where(~is_in), [*names, path.split("/")[-1]]
-        yield f"{inbox}/{{{','.join(names)}}}"
+    received = F.unix_micros("received_at")
+
+    def cut(arrived: DataFrame, batch_id: int) -> None:
+        folder = f"{inbox}/arrival-{batch_id:012d}"
+        if matching_paths(spark, f"{folder}/*/{SUCCESS_MARKER}"):
+            return
+        n_deliveries = max(N_BATCHES, math.ceil(arrived.count() / MAX_STEPS_PER_BATCH))
+        shares = [delivery / n_deliveries for delivery in range(1, n_deliveries)]
+        (cuts,) = arrived.agg(F.percentile_approx(received, shares, 30 * n_deliveries)).first()
+        delivery = F.array_size(F.filter(F.lit(cuts or [0]), lambda earlier: earlier < received))
+        writer = arrived.withColumn("delivery", F.format_string("%06d", delivery)).write.options(**MARK_SUCCESS)
+        writer.partitionBy("delivery").parquet(next_version(spark, folder))
+
+    steps = training_steps(spark.readStream.schema(AGENT_STEPS).parquet(stream_pattern(spark, table_path)))
+    writer = steps.writeStream.foreachBatch(cut).option("checkpointLocation", f"{inbox}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    complete = set(matching_paths(spark, f"{inbox}/arrival-*/*/{SUCCESS_MARKER}"))
+    deliveries = matching_paths(spark, f"{inbox}/arrival-*/*/delivery=*")
+    return [folder for folder in deliveries if f"{folder.rpartition('/')[0]}/{SUCCESS_MARKER}" in complete]
 
 
 def stream_q_learning(
@@ -308,6 +282,7 @@ def stream_q_learning(
     gamma: float = GAMMA,
     max_delay_seconds: int = MAX_DELAY_SECONDS,
     arrives_in_order: bool = False,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Update each agent's Q-table as transitions arrive, in the order they happened, up to an hour late.
 
@@ -316,36 +291,44 @@ def stream_q_learning(
     is received when its original is, so it finds that one still waiting.
 
     This needs the rows in the order of ``received_at``. Set ``arrives_in_order`` if the table is a folder whose files
-    come that way. Otherwise the stored rows are put in that order first.
+    come that way, to be taken ``files_per_batch`` at a time. Otherwise the rows of new files are put in order first.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/q-stream-{uuid4().hex}"
     table_path = f"{data_dir}/agent_steps.parquet"
-    stored = spark.read.schema(AGENT_STEPS).parquet(table_path)
+    step_schema = training_steps(spark.read.schema(AGENT_STEPS).parquet(table_path)).schema
     acted, received, delay = F.unix_micros("acted_at"), F.unix_micros("received_at"), max_delay_seconds * 1_000_000
 
     learning = QLearning(["agent_id"], STEP_ORDER, [alpha], [gamma])
     schema = "agent_id bigint, state_key string, action_no int, q double, n_updates bigint"
-    q_table = BatchTable(spark, f"{out_dir}/q_table", schema, ["agent_id", "state_key", "action_no"])
-    waiting = BatchTable(spark, f"{out_dir}/waiting", training_steps(stored).schema)
+    pair = ["agent_id", "state_key", "action_no"]
+    q_table = BatchTable(spark, f"{out_dir}/q_table", schema, pair, bucket_by="agent_id")
+    waiting = BatchTable(spark, f"{out_dir}/waiting", step_schema)
 
     def apply_steps(steps: DataFrame, batch_id: int) -> None:
-        known = q_table.read(before=batch_id).withColumn("q", F.array("q")) if batch_id else None
+        known = q_table.read(batch_id, q_table.buckets_of(steps)).withColumn("q", F.array("q")) if batch_id else None
         q_table.commit(learning.replay(steps, known).withColumn("q", F.col("q")[0]), batch_id)
 
     def apply_due_steps(arrived: DataFrame, batch_id: int) -> None:
         steps = waiting.read(before=batch_id).unionByName(arrived)
         is_due = acted < (steps.agg(F.max(received)).first()[0] or 0) - delay
         apply_steps(steps.where(is_due), batch_id)
-        waiting.replace(steps.where(~is_due).distinct(), batch_id)
-
-    for source in [table_path] if arrives_in_order else _deliver_in_arrival_order(stored, f"{out_dir}/input"):
-        timely = spark.readStream.schema(AGENT_STEPS).parquet(source).where(received - acted <= delay)
-        writer = training_steps(timely).writeStream.foreachBatch(apply_due_steps)
+        waiting.commit(steps.where(~is_due).distinct(), batch_id, replacing=range(waiting.n_buckets))
+
+    if arrives_in_order:
+        files = spark.readStream.schema(AGENT_STEPS).option("maxFilesPerTrigger", files_per_batch)
+        sources = [training_steps(files.parquet(table_path))]
+    else:
+        # A delivery is one batch. The last one applied is offered again, in case Spark has not recorded it as done.
+        deliveries = _deliver_in_arrival_order(spark, table_path, f"{out_dir}/input")
+        outstanding = deliveries[max(waiting.next_batch() - 1, 0) :]
+        sources = [spark.readStream.schema(step_schema).parquet(f"{folder}/*.parquet") for folder in outstanding]
+    for source in sources:
+        writer = source.where(received - acted <= delay).writeStream.foreachBatch(apply_due_steps)
         query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start()
         query.awaitTermination()
 
     # The steps still waiting are applied in place of the next batch, which supersedes this if the stream goes on.
-    apply_steps(waiting.read(), waiting.next_batch())
+    apply_steps(waiting.finish(), waiting.next_batch())
     return q_table.read()
 
 
@@ -383,13 +366,14 @@ def stream_lsh_matches(
     table_path, index_marker = f"{data_dir}/feature_vectors.parquet", f"index/{SUCCESS_MARKER}"
     if not matching_paths(spark, f"{out_dir}/collection/*/{index_marker}"):
         labelled = spark.read.schema(FEATURE_VECTORS).parquet(table_path).where(F.col("response").isNotNull())
-        fitted = HyperplaneLsh(numFeatures=N_FEATURES).tuneFor(labelled.count(), threshold).fit(labelled)
+        lsh = HyperplaneLsh(numFeatures=N_FEATURES, indexShards=int(spark.conf.get("spark.sql.shuffle.partitions")))
+        fitted = lsh.tuneFor(labelled.count(), threshold).fit(labelled)
         version = next_version(spark, f"{out_dir}/collection")
         fitted.save(f"{version}/model")
-        fitted.index(labelled, "vec_id").write.options(**MARK_SUCCESS).parquet(f"{version}/index")
+        fitted.saveIndex(labelled, "vec_id", f"{version}/index")
     collection = latest_version(spark, f"{out_dir}/collection", index_marker)
     model = HyperplaneLshModel.load(f"{collection}/model")
-    index = spark.read.schema(INDEX_SCHEMA).parquet(f"{collection}/index")
+    index = spark.read.schema(SAVED_INDEX_SCHEMA).parquet(f"{collection}/index")
     matches = BatchTable(spark, f"{out_dir}/matches", "new_id bigint, stored_id bigint, distance double")
 
     def match(arrived: DataFrame, batch_id: int) -> None:
@@ -399,4 +383,4 @@ def stream_lsh_matches(
     vectors = spark.readStream.schema(FEATURE_VECTORS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     writer = vectors.where(F.col("response").isNull()).writeStream.foreachBatch(match)
     writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return matches.read()
+    return matches.finish()

@@ -1,90 +1,168 @@
 """Parquet tables at both ends of a stream: one to read in several batches, and one to keep current exactly once."""
 
+import json
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.storage import MARK_SUCCESS, SUCCESS_MARKER, latest_version, matching_paths, next_version
+from fitloom.storage import matching_paths
 
 N_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-SNAPSHOT_EVERY = 32
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+MERGE_EVERY = 8
+
+
+def stream_pattern(spark: SparkSession, table_path: str) -> str:
+    """The path under which a stream can read a table. Spark streams a single file only if a pattern names it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(table_path)
+    is_file = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isFile()
+    return f"{table_path[:-1]}[{table_path[-1]}]" if is_file else table_path
 
 
 def streamable_folder(spark: SparkSession, table_path: str, staging_dir: str) -> tuple[str, int]:
     """The folder from which to stream a table, and its files per batch: a third of them, at most 10,000.
 
-    A table that is a folder is streamed in place, and files that are added to it later are new input. Spark cannot
-    stream a single file, so such a table is cut into a few under ``staging_dir``, once.
+    A batch is at least one file. So a table that starts with too few files for several batches is copied in smaller
+    ones to ``staging_dir``, by a stream that also picks up the files that are added later. Others stream in place.
     """
-    folder, files = table_path, spark.read.format("binaryFile").load(table_path).inputFiles()
-    if len(files) == 1 and not matching_paths(spark, f"{table_path}/*"):
-        if not matching_paths(spark, f"{staging_dir}/*/{SUCCESS_MARKER}"):
-            table = spark.read.parquet(table_path)
-            writer = table.write.options(maxRecordsPerFile=math.ceil(table.count() / N_BATCHES), **MARK_SUCCESS)
-            writer.parquet(next_version(spark, staging_dir))
-        folder = latest_version(spark, staging_dir, SUCCESS_MARKER)
-        files = spark.read.format("binaryFile").load(folder).inputFiles()
-    return folder, min(max(math.ceil(len(files) / N_BATCHES), 1), MAX_FILES_PER_BATCH)
-
-
-@dataclass(frozen=True)
+    n_files = spark.read.format("binaryFile").load(table_path).count()
+    if n_files < N_BATCHES or matching_paths(spark, staging_dir):
+        table = spark.read.parquet(table_path)
+        (
+            spark.readStream.schema(table.schema)
+            .parquet(stream_pattern(spark, table_path))
+            .writeStream.option("maxRecordsPerFile", math.ceil(table.count() / max(n_files, N_BATCHES)))
+            .trigger(availableNow=True)
+            .start(f"{staging_dir}/rows", "parquet", checkpointLocation=f"{staging_dir}/checkpoint")
+            .awaitTermination()
+        )
+        table_path = f"{staging_dir}/rows"
+    return table_path, min(max(math.ceil(n_files / N_BATCHES), 1), MAX_FILES_PER_BATCH)
+
+
+class _Layer(NamedTuple):
+    """The rows of one write: its folder, how often they have been merged, and the buckets that still count."""
+
+    folder: str
+    level: int
+    buckets: list[int]
+
+
 class BatchTable:
-    """Each micro-batch writes its changed rows to a folder of its own, and reading takes the newest row per key.
+    """A Parquet table that micro-batches change exactly once, at a cost that follows the batch and not the history.
 
-    Writing costs as much as the change, not the table. A batch that is run again after a failure writes a new folder
-    that supersedes the earlier attempt, and a folder counts only once complete, so nothing is lost or applied twice.
-    Every ``snapshot_every`` batches the whole table is written, after which older folders are no longer read and may
-    be expired. Without ``keys`` the table only appends.
+    Rows are filed in buckets by the hash of ``bucket_by``, as many as there are shuffle partitions at the first run,
+    and a batch reads and writes only the buckets that it touches. Each write is a new folder, and then a small manifest
+    of the folders that make up the table. A batch that is run again after a failure starts from the manifest before
+    it, so nothing is lost or applied twice. Whenever ``merge_every`` folders of one age have piled up they are merged,
+    which keeps their number logarithmic. Of rows with equal ``keys`` the newest counts; without keys, rows are appended.
+
+    What this run wrote and has superseded is deleted. What earlier runs left is only listed, by ``superseded``.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-    keys: Sequence[str] = ()
-    snapshot_every: int = SNAPSHOT_EVERY
-
-    def commit(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows by key. Has the signature that ``foreachBatch`` expects."""
-        self._write(changes, batch_id, _CHANGES)
-        if self.keys and (batch_id + 1) % self.snapshot_every == 0:
-            self.replace(self.read(before=batch_id + 1), batch_id)
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole table as of this batch."""
-        self._write(rows, batch_id, _SNAPSHOT)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current table, or the table as it stood before a batch."""
-        folders: list[str] = []
-        for batch_id, folder in self._committed().items():
-            if before is None or batch_id < before:
-                folders = [folder] if folder.endswith(_SNAPSHOT) else [*folders, folder]
-        schema = self.schema if isinstance(self.schema, str) else self.schema.toDDL()
-        rows = self.spark.read.schema(f"{schema}, _batch bigint").parquet(*folders)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        bucket_by: str | None = None,
+        merge_every: int = MERGE_EVERY,
+    ) -> None:
+        self.spark, self.path, self.keys, self.bucket_by, self.merge_every = spark, path, keys, bucket_by, merge_every
+        self.schema = schema if isinstance(schema, str) else schema.toDDL()
+        self.n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if bucket_by else 1
+        self._location = spark._jvm.org.apache.hadoop.fs.Path
+        self._store = self._location(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._written: set[str] = set()
+
+        # Names sort by batch and attempt. A stream never goes back further than the last two batches.
+        newest = {int(name.split("-")[-2]): name for name in matching_paths(spark, f"{path}/batch-*.json")}
+        self._layers_after: dict[int, list[_Layer]] = {}
+        for batch_id in sorted(newest)[-3:]:
+            stream = self._store.open(self._location(newest[batch_id]))
+            self.n_buckets, layers = json.loads(stream.readAllBytes())
+            stream.close()
+            self._layers_after[batch_id] = [_Layer(*layer) for layer in layers]
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that some rows fall in."""
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def next_batch(self) -> int:
+        """The id after the last committed one."""
+        return max(self._layers_after, default=-1) + 1
+
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current table or the table as it stood before a batch; all of it or some buckets."""
+        return self._rows(self._layers(before), buckets)
+
+    def commit(self, rows: DataFrame, batch_id: int, replacing: Collection[int] = ()) -> None:
+        """Add rows, after emptying the buckets in ``replacing``. Has the signature that ``foreachBatch`` expects."""
+        thinned = (old._replace(buckets=sorted(set(old.buckets) - set(replacing))) for old in self._layers(batch_id))
+        layers = [layer for layer in (*thinned, self._write(rows, batch_id, level=0)) if layer.buckets]
+        while len(layers) >= self.merge_every and layers[-self.merge_every].level == layers[-1].level:
+            merged = self._rows(layers[-self.merge_every :], None)
+            layers[-self.merge_every :] = [self._write(merged, batch_id, layers[-1].level + 1)]
+
+        prefix, draft = f"{self.path}/batch-{batch_id:012d}", self._location(f"{self.path}/draft-{uuid4().hex}")
+        stream = self._store.create(draft)
+        stream.write(json.dumps([self.n_buckets, layers]).encode())
+        stream.close()
+        manifest = f"{prefix}-{len(matching_paths(self.spark, f'{prefix}-*')):04d}.json"
+        if not self._store.rename(draft, self._location(manifest)):
+            raise OSError(f"could not commit {manifest}")
+        self._layers_after = {batch_id - 1: self._layers(batch_id), batch_id: layers}
+        self._delete_own_but(self._layers(batch_id) + layers)
+
+    def finish(self) -> DataFrame:
+        """The table once its stream has ended well. No batch will run again, so only the last state is kept."""
+        self._delete_own_but(self._layers(None))
+        return self.read()
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the table nor a repetition of its last batch needs, for a retention job."""
+        needed = {layer.folder for layer in self._layers(None) + self._layers(self.next_batch() - 1)}
+        folders = matching_paths(self.spark, f"{self.path}/rows-*")
+        return [folder for folder in folders if folder.rpartition("/")[2] not in needed]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.bucket_by), F.lit(self.n_buckets)) if self.bucket_by else F.lit(0)
+
+    def _layers(self, before: int | None) -> list[_Layer]:
+        earlier = [batch_id for batch_id in self._layers_after if before is None or batch_id < before]
+        return self._layers_after[max(earlier)] if earlier else []
+
+    def _folders(self, layers: list[_Layer], buckets: Collection[int] | None = None) -> list[str]:
+        wanted = range(self.n_buckets) if buckets is None else set(buckets)
+        return [f"{self.path}/{layer.folder}/_bucket={no}" for layer in layers for no in layer.buckets if no in wanted]
+
+    def _rows(self, layers: list[_Layer], buckets: Collection[int] | None) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*self._folders(layers, buckets))
         columns = rows.columns[:-1]
-        if self.keys and len(folders) > 1:
+        if self.keys and len(layers) > 1:
             newest = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(*newest)
         return rows.select(*columns)
 
-    def next_batch(self) -> int:
-        """The id after the last committed one."""
-        return max(self._committed(), default=-1) + 1
-
-    def _committed(self) -> dict[int, str]:
-        """The folder of each batch's last complete attempt, in batch order."""
-        markers = matching_paths(self.spark, f"{self.path}/batch-*/{SUCCESS_MARKER}")
-        folders = [marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers]
-        return {int(folder.split("-")[-3]): folder for folder in folders}
-
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        prefix = f"{self.path}/batch-{batch_id:012d}"
-        attempt = len(matching_paths(self.spark, f"{prefix}-*"))
-        stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        stamped.write.options(**MARK_SUCCESS).parquet(f"{prefix}-{attempt:04d}-{kind}")
+    def _write(self, rows: DataFrame, batch_id: int, level: int) -> _Layer:
+        folder = f"rows-{batch_id:012d}-{uuid4().hex}"
+        stamped = rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_bucket": self._bucket()})
+        # Rebalancing gives a bucket few files, and still splits one that a hot key has swollen.
+        stamped = stamped.hint("rebalance", "_bucket") if self.bucket_by else stamped
+        stamped.write.partitionBy("_bucket").parquet(f"{self.path}/{folder}")
+        filled = matching_paths(self.spark, f"{self.path}/{folder}/_bucket=*")
+        layer = _Layer(folder, level, [int(path.rpartition("=")[2]) for path in filled])
+        self._written.update([f"{self.path}/{folder}", *self._folders([layer])])
+        return layer
+
+    def _delete_own_but(self, needed: list[_Layer]) -> None:
+        spent = self._written - {*self._folders(needed), *(f"{self.path}/{layer.folder}" for layer in needed)}
+        for folder in spent:
+            self._store.delete(self._location(folder), True)
+        self._written -= spent

@@ -112,18 +112,21 @@ def test_longer_hashes_and_more_tables_come_with_more_rows():
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("tile_rows", [4096, 25], ids=["whole buckets", "tiled buckets"])
-def test_searches_see_every_bucket_mate_exactly_once(spark, awkward, tile_rows):
+def test_searches_see_every_bucket_mate_exactly_once(spark, awkward, tmp_path, tile_rows):
     truth, vectors = AllPairs.of(awkward), spark.read.parquet(f"{awkward}/feature_vectors.parquet")
     left, right = vectors.where(F.col("response").isNull()), vectors.where(F.col("response").isNotNull())
     model = HyperplaneLsh(numHashTables=3, bitsPerTable=5, tileRows=tile_rows).fit(vectors)
     mates = truth.bucket_mates(model)
     close = mates & (truth.distances < 0.7)
     others = mates & (truth.ids[:, None] != truth.ids)
+    model.saveIndex(right, "vec_id", f"{tmp_path}/index")
+    rows = model.approxSimilarityJoin(left, right, 0.7, distCol="gap")
 
     for result, expected in (
         (model.approxSelfJoin(vectors, 0.7, "vec_id"), close & truth.ascending()),
         (model.approxSimilarityJoin(left, right, 0.7, "vec_id"), close & truth.across()),
-        (model.matchIndex(left, model.index(right, "vec_id"), 0.7, "vec_id"), close & truth.across()),
+        (rows.select("datasetA.vec_id", "datasetB.vec_id", F.col("gap").alias("distance")), close & truth.across()),
+        (model.matchIndex(left, spark.read.parquet(f"{tmp_path}/index"), 0.7, "vec_id"), close & truth.across()),
         (model.approxNeighborJoin(left, right, 4, "vec_id"), truth.nearest(mates & truth.across(), 4)),
         (model.approxNeighborJoin(vectors, vectors, 4, "vec_id", skipSelf=True), truth.nearest(others, 4)),
     ):

@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -37,31 +38,35 @@ JOBS = {
 
 
 def deliver(rows: pa.Table, inbox: Path) -> None:
-    inbox.mkdir(exist_ok=True)
+    inbox.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
+def n_batches(out_dir: Path) -> int:
+    return len(list(out_dir.glob("checkpoint/commits/[0-9]*")))
+
+
 @contextmanager
 def crash_after_first_write(batch: int) -> Iterator[None]:
     """The job inside fails once that batch has written, before Spark has recorded it as done."""
-    write = BatchTable._write
+    commit = BatchTable.commit
 
-    def write_then_crash(table, rows, batch_id, kind):
-        write(table, rows, batch_id, kind)
+    def commit_then_crash(table, rows, batch_id, replacing=()):
+        commit(table, rows, batch_id, replacing)
         if batch_id == batch:
             raise RuntimeError("crash made up for the test")
 
-    with patch.object(BatchTable, "_write", write_then_crash), pytest.raises(StreamingQueryException, match="made up"):
+    with patch.object(BatchTable, "commit", commit_then_crash), pytest.raises(StreamingQueryException, match="made up"):
         yield
 
 
 def run_with_a_crash(run_job: Callable[[], DataFrame], rows: pa.Table, inbox: Path) -> DataFrame:
-    """Deliver the rows in three parts, running the job after each. The second batch fails once."""
+    """Deliver the rows in three parts, running the job after each. The second run fails once."""
     first_cut, second_cut = len(rows) // 5, len(rows) * 2 // 3
     deliver(rows[:first_cut], inbox)
     run_job()
     deliver(rows[first_cut:second_cut], inbox)
-    with crash_after_first_write(1):
+    with crash_after_first_write(n_batches(inbox.parent / "job")):
         run_job()
     run_job()
     deliver(rows[second_cut:], inbox)
@@ -81,11 +86,61 @@ def test_rows_in_any_order_count_once_through_restarts_and_a_crash(spark, config
     assert_matches_sql(result, sql, awkward)
 
 
-@pytest.mark.usefixtures("many_partitions")
-def test_trimming_the_replay_buffer_along_the_way_loses_no_step(spark, awkward, monkeypatch):
-    monkeypatch.setattr(streams, "_ROWS_BETWEEN_TRIMS", 20)
-    job, _, sql = JOBS["replay buffer"]
-    assert_matches_sql(job(spark, awkward), sql, awkward)
+@pytest.mark.parametrize("name", JOBS)
+def test_a_folder_of_one_file_streams_in_several_batches(spark, many_partitions, awkward, tmp_path, name):
+    job, table, sql = JOBS[name]
+    deliver(pq.read_table(f"{awkward}/{table}.parquet"), tmp_path / f"{table}.parquet")
+    assert_matches_sql(job(spark, str(tmp_path), f"{tmp_path}/job"), sql, awkward)
+    assert n_batches(tmp_path / "job") == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "key", "state"),
+    [
+        (streams.stream_card_count, "card_draws", "table_id", "open_shoes"),
+        (streams.stream_best_epoch, "loss_log", "training_id", "losses"),
+        (streams.stream_replay_buffer, "agent_steps", "agent_id", "buffers"),
+    ],
+)
+def test_a_batch_of_one_key_reads_and_writes_only_its_bucket(spark, sample, tmp_path, job, table, key, state):
+    rows, inbox = pq.read_table(f"{sample}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    for part in range(3):
+        deliver(rows.take(list(range(part, len(rows), 3))), inbox)
+    job(spark, str(tmp_path), f"{tmp_path}/job")
+    before = set(tmp_path.glob(f"job/{state}/*/*/*.parquet"))
+    (bucket,) = spark.createDataFrame(rows[:1]).select(F.pmod(F.hash(key), 8)).first()
+    own_bucket = f"_bucket={bucket}"
+    others = [path for path in before if path.parent.name != own_bucket]
+    for path in others:
+        path.write_bytes(b"made unreadable for the test")
+
+    deliver(rows.filter(pc.field(key) == rows[key][0]), inbox)
+    job(spark, str(tmp_path), f"{tmp_path}/job")
+    written = set(tmp_path.glob(f"job/{state}/*/*/*.parquet")) - before
+    assert others and {path.parent.name for path in written} == {own_bucket}
+
+
+def test_a_run_keeps_no_evicted_steps_and_no_finished_shoes(spark, sample, tmp_path):
+    buffered = streams.stream_replay_buffer(spark, sample, f"{tmp_path}/a", capacity=20).count()
+    n_cards = streams.stream_card_count(spark, sample, f"{tmp_path}/b").agg(F.sum("n_cards")).first()[0]
+    for state, n_rows in (("a/buffers", buffered), ("b/open_shoes", n_cards)):
+        assert sum(pq.read_metadata(path).num_rows for path in (tmp_path / state).rglob("*.parquet")) == n_rows
+
+
+def test_q_learning_resumes_inside_a_run_of_equal_arrival_times(spark, awkward, tmp_path):
+    steps = pq.read_table(f"{awkward}/agent_steps.parquet").sort_by("received_at")
+    moment = pa.scalar(pc.max(steps["acted_at"]).as_py(), steps["received_at"].type)
+    last_hour = pc.and_(pc.less(steps["received_at"], moment), pc.less(pc.hour(steps["acted_at"]), 9))
+    arrivals = pc.if_else(last_hour, steps["received_at"], moment)
+    steps = steps.drop_columns("received_at").append_column("received_at", arrivals).sort_by("received_at")
+    cut = len(steps) - arrivals.to_pylist().count(moment.as_py()) // 2
+    for part in (steps[:cut], steps[cut:]):
+        deliver(part, tmp_path / "agent_steps.parquet")
+        learned = streams.stream_q_learning(spark, str(tmp_path), f"{tmp_path}/job", 0.3)
+    expected = agent_q_tables(timely(steps.to_pylist()), 0.3, 0.9)
+    assert expected != agent_q_tables(timely(steps[:cut].to_pylist()), 0.3, 0.9)
+    assert_q_table(learned, *expected)
+    assert n_batches(tmp_path / "job") > 2
 
 
 def test_streamed_q_learning_equals_a_replay_of_the_timely_steps(spark, any_tables):
@@ -110,7 +165,7 @@ def test_interrupted_q_learning_over_a_stored_table_ignores_a_half_written_deliv
     steps = pq.read_table(f"{awkward}/agent_steps.parquet").sort_by("received_at")
     with crash_after_first_write(0):
         streams.stream_q_learning(spark, awkward, str(tmp_path), 0.3)
-    deliver(steps[-50:], tmp_path / "input" / "version-000001")
+    deliver(steps[-50:], tmp_path / "input" / "arrival-000000000001" / "version-000000" / "delivery=000000")
     learned = streams.stream_q_learning(spark, awkward, str(tmp_path), 0.3)
     assert_q_table(learned, *agent_q_tables(timely(steps.to_pylist()), 0.3, 0.9))
 
@@ -136,6 +191,7 @@ def test_scoring_resumes_without_repeating_predictions(spark, awkward, tmp_path)
         deliver(part, tmp_path / "feature_vectors.parquet")
         predictions = streams.stream_linreg_scoring(spark, str(tmp_path), f"{tmp_path}/job", f"{tmp_path}/model")
     assert_matches_sql(predictions, streams_sql.PREDICTIONS, awkward)
+    assert n_batches(tmp_path / "job") > 2
 
 
 def test_matching_resumes_against_the_same_collection_without_repeating_pairs(spark, awkward, tmp_path):
@@ -146,13 +202,19 @@ def test_matching_resumes_against_the_same_collection_without_repeating_pairs(sp
     assert len(list(tmp_path.glob("collection/version-*"))) == 1
 
 
-def test_a_batch_table_upserts_takes_snapshots_and_ignores_unfinished_writes(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "key bigint, value int", ["key"], snapshot_every=3)
+def test_a_batch_table_upserts_merges_and_supersedes_a_repeated_batch(spark, tmp_path):
+    def open_table() -> BatchTable:
+        return BatchTable(spark, str(tmp_path), "key bigint, value int", ["key"], "key", merge_every=3)
+
+    table = open_table()
     assert table.read().isEmpty()
     for batch_id in range(4):
         table.commit(spark.range(batch_id, batch_id + 2).toDF("key").withColumn("value", F.lit(batch_id)), batch_id)
-    (tmp_path / "batch-000000000003-0001-changes").mkdir()
-
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
-    assert rows_of(table.read(before=2)) == [(0, 0), (1, 1), (2, 1)]
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+    assert rows_of(table.read(before=3)) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+    _, last_write = sorted(tmp_path.glob("rows-*"))
+
+    reopened = open_table()
+    reopened.commit(spark.range(1).toDF("key").withColumn("value", F.lit(9)), 3)
+    assert rows_of(reopened.finish()) == [(0, 9), (1, 1), (2, 2), (3, 2)]
+    assert reopened.superseded() == [f"file:{last_write}"]
