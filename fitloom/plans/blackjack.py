@@ -6,14 +6,14 @@ Only a table too large for a task is kept spread, by hand, and counted blockwise
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.action_values import EDGE_COLUMNS, sweep_values
 from fitloom.operators.ordering import restarting_sum, running_sums
 from fitloom.operators.skew import per_key
 from fitloom.sources.schemas import CARD_DRAWS
-from fitloom.storage import ensure_checkpoint_dir
+from fitloom.storage import ensure_checkpoint_dir, next_version
 
 STAND, HIT, DOUBLE = 0, 1, 2
 BEST_TOTAL = 21
@@ -23,6 +23,9 @@ RESHUFFLE_BELOW = 15
 # Counting weights of the cards 1 to 10 (the "halves" system).
 CARD_WEIGHTS = [-1.0, 0.5, 1.0, 1.0, 1.5, 1.0, 0.5, 0.0, -0.5, -1.0]
 
+# An action is advised only if it was seen this often, and is judged by its value less this many standard errors.
+MIN_DECISIONS, STANDARD_ERRORS = 10, 2.0
+
 HAND_KEYS = ["table_id", "hand_no"]
 
 
@@ -187,7 +190,7 @@ def blackjack_strategy_value(spark: SparkSession, data_dir: str, out_dir: str |
     Every other hand keeps a row of its own, named in ``left_out``, so one pass gives the values and that report. They
     are written to ``strategies/is_whole=true`` and ``strategies/is_whole=false``.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/blackjack-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/blackjack-{uuid4().hex}")
     draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
     hands = per_key(draws, "table_id", lambda rows, hot: _settled_hands(_distinct_cards(rows)))
 
@@ -200,8 +203,8 @@ def blackjack_strategy_value(spark: SparkSession, data_dir: str, out_dir: str |
         F.count_if(reward < 0).alias("losses"),
         F.avg(reward).alias("mean_reward"),
     )
-    values.write.partitionBy("is_whole").parquet(f"{out_dir}/strategies")
-    saved = spark.read.schema(values.schema).parquet(f"{out_dir}/strategies")
+    values.write.partitionBy("is_whole").parquet(f"{run_dir}/strategies")
+    saved = spark.read.schema(values.schema).parquet(f"{run_dir}/strategies")
     return saved.where(F.col("is_whole")).drop("is_whole", "left_out")
 
 
@@ -236,33 +239,74 @@ def blackjack_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_key(draws, "table_id", _decisions).drop("next_total", "next_usable_ace", "next_count")
 
 
-def blackjack_counting_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+def blackjack_counting_strategy(spark: SparkSession, data_dir: str, min_decisions: int = MIN_DECISIONS) -> DataFrame:
     """Learn from all dealt hands when to stand, hit or double at each total, dealer card and count rounded down.
 
-    Values assume the best logged play afterwards, whoever played the hands. The dealer's card never changes within a
-    hand, so each is a graph of its own.
+    Every action comes with how often it was taken at that count and with its value, given good play afterwards. The
+    advice starts from all counts pooled: the action with the best lower confidence bound (``basis`` 'pooled'). At a
+    count it gives way only to an action that is better there beyond doubt ('count'). If no action was seen
+    ``min_decisions`` times over all counts, there is no advice ('thin').
+
+    The dealer's card never changes within a hand, so each is a graph of its own.
     """
     draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
-    state = F.concat_ws("|", "player_total", "usable_ace", F.floor("card_count"))
-    next_state = F.when(~F.col("done"), F.concat_ws("|", "next_total", "next_usable_ace", F.floor("next_count")))
+    state_key = F.concat_ws("|", "player_total", "usable_ace")
+    next_state_key = F.when(~F.col("done"), F.concat_ws("|", "next_total", "next_usable_ace"))
+    state, action, n, pooled_n = ["dealer_card", "player_total", "usable_ace"], *map(F.col, ("action_no", "n", "pooled_n"))
+    ensure_checkpoint_dir(spark)
     edges = (
         per_key(draws, "table_id", _decisions)
-        .withColumns({"state_key": state, "next_state_key": next_state, "next_actions": F.lit(0)})
-        .groupBy("dealer_card", *EDGE_COLUMNS)
+        .withColumns({"state_key": state_key, "next_state_key": next_state_key, "next_actions": F.lit(0)})
+        .groupBy(*state, F.floor("card_count").cast("int").alias("count_level"), *EDGE_COLUMNS)
         .agg(F.count("*").alias("n_steps"), F.sum("reward").alias("reward_sum"))
+        .withColumn("pooled_n", F.sum("n_steps").over(Window.partitionBy(*state, action)))
+        .checkpoint()
     )
-    parts = F.split("state_key", r"\|")
-    return (
-        sweep_values(edges, ["dealer_card"], gamma=1.0, n_sweeps=BEST_TOTAL)
-        .groupBy(
-            "dealer_card",
-            parts[0].cast("int").alias("player_total"),
-            parts[1].cast("boolean").alias("usable_ace"),
-            parts[2].cast("int").alias("count_level"),
+
+    # Later play is valued without rarely seen actions, whose luck would otherwise pass for skill.
+    trusted = (
+        edges.withColumn("most_n", F.max(pooled_n).over(Window.partitionBy(*state)))
+        .where(pooled_n >= F.least("most_n", F.lit(min_decisions)))
+        .groupBy("dealer_card", *EDGE_COLUMNS)
+        .agg(F.sum("n_steps").alias("n_steps"), F.sum("reward_sum").alias("reward_sum"))
+    )
+    futures = (
+        sweep_values(trusted, ["dealer_card"], gamma=1.0, n_sweeps=BEST_TOTAL)
+        .groupBy("dealer_card", F.col("state_key").alias("next_state_key"))
+        .agg(F.max("q").alias("future"))
+    )
+
+    def doubt(n_decisions: Column) -> Column:
+        """A hand's reward deviates by about its stake."""
+        return STANDARD_ERRORS * F.when(action == DOUBLE, 2).otherwise(1) / F.sqrt(n_decisions)
+
+    def surest(value: Column, n_decisions: Column, eligible: Column) -> Column:
+        bound = F.struct(F.round(value - doubt(n_decisions), 9), -action)
+        return F.max_by(action, F.when(eligible & (n_decisions >= min_decisions), bound))
+
+    value, at_count = F.col("total") / n, Window.partitionBy(*state, "count_level")
+    usual_at_best = F.max(F.when(action == F.col("usual_action"), value + doubt(n))).over(at_count)
+    per_action = [
+        column
+        for name, number in (("stand", STAND), ("hit", HIT), ("double", DOUBLE))
+        for column in (
+            F.sum(F.when(action == number, n).otherwise(0)).alias(f"n_{name}"),
+            F.max(F.when(action == number, value)).alias(f"{name}_value"),
         )
+    ]
+    exception, usual = surest(value, n, value - doubt(n) > F.col("usual_at_best")), F.max("usual_action")
+    return (
+        edges.join(futures, ["dealer_card", "next_state_key"], "left")
+        .fillna({"future": 0.0})
+        .groupBy(*state, "count_level", action, pooled_n)
+        .agg(F.sum("n_steps").alias("n"), F.sum(F.col("reward_sum") + F.col("n_steps") * F.col("future")).alias("total"))
+        .withColumn("pooled_value", F.sum("total").over(Window.partitionBy(*state, action)) / pooled_n)
+        .withColumn("usual_action", surest(F.col("pooled_value"), pooled_n, F.lit(True)).over(Window.partitionBy(*state)))
+        .withColumn("usual_at_best", usual_at_best)
+        .groupBy(*state, "count_level")
         .agg(
-            F.max_by("action_no", F.struct(F.round("q", 9), -F.col("action_no"))).alias("best_action"),
-            F.max("q").alias("best_value"),
-            F.sum("n_steps").alias("n_decisions"),
+            F.coalesce(exception, usual).alias("best_action"),
+            F.when(exception.isNotNull(), "count").when(usual.isNotNull(), "pooled").otherwise("thin").alias("basis"),
+            *per_action,
         )
     )

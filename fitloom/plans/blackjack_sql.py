@@ -65,17 +65,37 @@ FROM decisions"""
 
 COUNTING_STRATEGY = f"""
 WITH RECURSIVE steps AS MATERIALIZED (
-    SELECT [dealer_card, player_total, usable_ace::INT, floor(card_count)::INT] AS state, action_no, reward,
-           lead(state) OVER (PARTITION BY table_id, hand_no ORDER BY decision_no) AS successor
+    SELECT [dealer_card, player_total, usable_ace::INT] AS state, floor(card_count)::INT AS count_level, action_no,
+           reward, lead(state) OVER (PARTITION BY table_id, hand_no ORDER BY decision_no) AS successor,
+           count(*) OVER (PARTITION BY state, action_no) AS pooled_n
     FROM ({DECISIONS})),
-swept(sweep, state, action_no, n, q) AS (
-    SELECT 1, state, action_no, count(*), avg(reward) FROM steps GROUP BY state, action_no
+trusted AS MATERIALIZED (FROM steps QUALIFY pooled_n >= least(10, max(pooled_n) OVER (PARTITION BY state))),
+swept(sweep, state, action_no, q) AS (
+    SELECT 1, state, action_no, avg(reward) FROM trusted GROUP BY state, action_no
     UNION ALL
-    SELECT sweep + 1, t.state, action_no, count(*), avg(reward + coalesce(best, 0))
-    FROM steps t LEFT JOIN (SELECT state, max(q) AS best FROM swept GROUP BY ALL) v ON v.state = t.successor,
+    SELECT sweep + 1, t.state, action_no, avg(reward + coalesce(best, 0))
+    FROM trusted t LEFT JOIN (SELECT state, max(q) AS best FROM swept GROUP BY ALL) v ON v.state = t.successor,
          (SELECT DISTINCT sweep FROM swept WHERE sweep < 21)
-    GROUP BY sweep, t.state, action_no)
-SELECT state[1] AS dealer_card, state[2] AS player_total, state[3] = 1 AS usable_ace, state[4] AS count_level,
-       first(action_no ORDER BY round(q, 9) DESC, action_no) AS best_action, max(q) AS best_value,
-       sum(n)::BIGINT AS n_decisions
-FROM swept WHERE sweep = 21 GROUP BY state"""
+    GROUP BY sweep, t.state, action_no),
+gains AS (
+    SELECT t.state, count_level, action_no, reward + coalesce(best, 0) AS gain, if(action_no = 2, 4, 2) AS spread
+    FROM steps t LEFT JOIN (SELECT state, max(q) AS best FROM swept WHERE sweep = 21 GROUP BY ALL) v
+        ON v.state = t.successor),
+usual AS (
+    SELECT state, first(action_no ORDER BY round(low, 9) DESC, action_no) AS usual_action
+    FROM (SELECT state, action_no, avg(gain) - max(spread) / sqrt(count(*)) AS low FROM gains
+          GROUP BY state, action_no HAVING count(*) >= 10)
+    GROUP BY state),
+bounded AS (
+    SELECT *, max(value + doubt) FILTER (action_no = usual_action) OVER (PARTITION BY state, count_level) AS to_beat
+    FROM (SELECT state, count_level, action_no, count(*) AS n, avg(gain) AS value, max(spread) / sqrt(n) AS doubt
+          FROM gains GROUP BY state, count_level, action_no) LEFT JOIN usual USING (state)),
+judged AS (SELECT *, coalesce(n >= 10 AND value - doubt > to_beat, false) AS wins FROM bounded)
+SELECT state[1] AS dealer_card, state[2] AS player_total, state[3] = 1 AS usable_ace, count_level,
+       coalesce(first(action_no ORDER BY round(value - doubt, 9) DESC, action_no) FILTER (wins), max(usual_action))
+           AS best_action,
+       CASE WHEN bool_or(wins) THEN 'count' WHEN max(usual_action) IS NULL THEN 'thin' ELSE 'pooled' END AS basis,
+       sum(if(action_no = 0, n, 0))::BIGINT AS n_stand, max(value) FILTER (action_no = 0) AS stand_value,
+       sum(if(action_no = 1, n, 0))::BIGINT AS n_hit, max(value) FILTER (action_no = 1) AS hit_value,
+       sum(if(action_no = 2, n, 0))::BIGINT AS n_double, max(value) FILTER (action_no = 2) AS double_value
+FROM judged GROUP BY state, count_level"""

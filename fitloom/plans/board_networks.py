@@ -6,6 +6,9 @@ output per cell. A dueling network (Wang et al., ICML 2016) has a further output
 Transitions are dealt at random into shards of bounded size. In an epoch every shard trains a copy of its network
 against targets from the epoch's starting weights, and Spark averages the copies (McMahan et al., AISTATS 2017).
 Transitions are shuffled once, and weights stay in tables throughout.
+
+Two things that the rules settle are not left to the log: every transition also holds on the mirrored and turned board,
+and a taken cell is worth the penalty for an illegal move.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,13 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.skew import broadcast_if_small
-from fitloom.plans.boards import BOARD_KEYS, FREE_MARK, O_MARK, REWARD_SCALE, X_MARK, own_transitions, referee
+from fitloom.plans.boards import (
+    BOARD_KEYS,
+    FREE_MARK,
+    ILLEGAL_REWARD,
+    O_MARK,
+    REWARD_SCALE,
+    X_MARK,
+    own_transitions,
+    referee,
+)
 from fitloom.sources.schemas import BOARD_MOVES
-from fitloom.storage import ensure_checkpoint_dir
+from fitloom.storage import ensure_checkpoint_dir, next_version
 
 POOL_KEYS = [*BOARD_KEYS, "player"]
 NETWORK_KEYS = [*POOL_KEYS, "architecture"]
 _MAX_BROADCAST_NETWORKS = 1000
+_TAKEN_VALUE = ILLEGAL_REWARD / REWARD_SCALE
 _PLANE_MARKS = np.frombuffer((X_MARK + O_MARK + FREE_MARK).encode(), np.uint8)
 
 
@@ -36,8 +49,11 @@ class Settings:
     epochs: int = 4
     hidden_size: int = 64
     batch_size: int = 128
+    steps_per_epoch: int = 600
     learning_rate: float = 1e-3
-    gamma: float = 1.0
+    gamma: float = 0.5
+    taken_weight: float = 0.001
+    weight_decay: float = 1.0
     shard_rows: int = 20_000
     seed: int = 0
 
@@ -47,13 +63,19 @@ class _Shard:
 
     def __init__(self, row: dict[str, pa.Scalar]) -> None:
         self.actions, rewards, self.done = (np.asarray(row[name].values) for name in ("actions", "rewards", "done"))
-        self.rewards = rewards / REWARD_SCALE
+        self.rewards, self.shape = rewards / REWARD_SCALE, (row["n_rows"].as_py(), row["n_cols"].as_py())
         self.planes, self.next_planes = (self._planes(row[name].as_py()) for name in ("boards", "next_boards"))
 
     def _planes(self, keys: bytes) -> np.ndarray:
         marks = np.frombuffer(keys, np.uint8).reshape(len(self.actions), 1, -1)
         return (marks == _PLANE_MARKS[:, None]).reshape(len(marks), -1)
 
+    def symmetries(self) -> list[np.ndarray]:
+        """The orders of the cells on every mirrored and turned board."""
+        grid = np.arange(np.prod(self.shape)).reshape(self.shape)
+        grids = [grid, grid.T] if len(set(self.shape)) == 1 else [grid]
+        return [grid[::down, ::across].ravel() for grid in grids for down in (1, -1) for across in (1, -1)]
+
 
 class Network:
     """The layers are views of the flat ``weights``. Without weights it starts from the seed, with all values at 0."""
@@ -75,28 +97,43 @@ class Network:
         return hidden, hidden @ (self.second @ self.combine)
 
     def targets(self, shard: _Shard, gamma: float) -> np.ndarray:
-        """Each transition's reward plus the discounted best value of where it led."""
-        return shard.rewards + gamma * ~shard.done * self.forward(shard.next_planes)[1].max(axis=1)
-
-    def gradient(self, planes: np.ndarray, actions: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The errors, and the gradient of half their mean square."""
+        """Each transition's reward plus the discounted best value of a free cell where it led."""
+        values = self.forward(shard.next_planes)[1]
+        best = values.max(axis=1, where=shard.next_planes[:, -values.shape[1] :], initial=_TAKEN_VALUE)
+        return shard.rewards + gamma * ~shard.done * best
+
+    def gradient(
+        self, planes: np.ndarray, actions: np.ndarray, targets: np.ndarray, taken_weight: float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The errors of the moves, and the gradient of half their mean square plus the weighted one of taken cells."""
         hidden, values = self.forward(planes)
-        errors = values[np.arange(len(actions)), actions] - targets
-        by_output = self.combine.T[actions] * (errors / len(errors))[:, None]
+        moves = np.arange(len(actions)), actions
+        by_value = taken_weight * (1 - planes[:, -values.shape[1] :]) * (values - _TAKEN_VALUE)
+        by_value[moves] = errors = values[moves] - targets
+        by_output = by_value @ self.combine.T / len(errors)
         by_hidden = by_output @ self.second.T * (hidden > 0)
         return errors, np.concatenate([(planes.T @ by_hidden).ravel(), (hidden.T @ by_output).ravel()])
 
     def fit(self, shard: _Shard, settings: Settings) -> float:
-        """One pass of Adam (Kingma and Ba, 2015) over the shard; returns the mean absolute error met on the way."""
-        targets, mean, square, total_error = self.targets(shard, settings.gamma), 0.0, 0.0, 0.0
-        for step, start in enumerate(range(0, len(targets), settings.batch_size), 1):
-            batch = slice(start, start + settings.batch_size)
-            errors, gradient = self.gradient(shard.planes[batch].astype(float), shard.actions[batch], targets[batch])
+        """Whole passes of Adam (Kingma and Ba, 2015) over the shard, enough for ``steps_per_epoch``.
+
+        The rate falls to 0 over the epoch. Returns the mean absolute error met on the way.
+        """
+        targets, symmetries = self.targets(shard, settings.gamma), shard.symmetries()
+        batches = [slice(start, start + settings.batch_size) for start in range(0, len(targets), settings.batch_size)]
+        n_passes, rng = -(-settings.steps_per_epoch // len(batches)), np.random.default_rng(settings.seed)
+        layered, mean, square, total_error = shard.planes.reshape(len(targets), len(_PLANE_MARKS), -1), 0.0, 0.0, 0.0
+        for step, batch in enumerate(batches * n_passes, 1):
+            cells = symmetries[rng.integers(len(symmetries))]
+            actions = np.argsort(cells)[shard.actions[batch]]
+            planes = layered[batch, :, cells].reshape(len(actions), -1).astype(float)
+            errors, gradient = self.gradient(planes, actions, targets[batch], settings.taken_weight)
             mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-            rate = settings.learning_rate * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            self.weights -= rate * mean / (np.sqrt(square) + 1e-8)
+            rate = settings.learning_rate * (1 - step / (len(batches) * n_passes + 1))
+            self.weights *= 1 - rate * settings.weight_decay
+            self.weights -= rate * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-8)
             total_error += np.abs(errors).sum()
-        return total_error / len(targets)
+        return total_error / (len(targets) * n_passes)
 
 
 def _per_shard(
@@ -222,11 +259,11 @@ def board_network_training(
 
     The weights of every network and epoch are saved.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/networks-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/networks-{uuid4().hex}")
     settings = Settings(epochs=epochs, learning_rate=learning_rate, shard_rows=shard_rows)
     games = referee(spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet"))
     shards = replay_shards(own_transitions(games).withColumn("held_out", F.col("agent_side") != 0), settings)
 
     networks = train(shards, settings)
-    networks.write.parquet(f"{out_dir}/networks")
-    return evaluate(spark.read.schema(networks.schema).parquet(f"{out_dir}/networks"), shards, settings)
+    networks.write.parquet(f"{run_dir}/networks")
+    return evaluate(spark.read.schema(networks.schema).parquet(f"{run_dir}/networks"), shards, settings)

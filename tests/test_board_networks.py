@@ -42,6 +42,14 @@ def test_averaged_shards_learn_to_find_winning_moves_in_games_they_never_saw(spa
     assert len(last) == 4 and all(row.win_share > 0.7 for row in last)
 
 
+def test_the_defaults_improve_on_held_out_games_for_every_board(spark, large_sample):
+    report = board_network_training(spark, large_sample)
+    last_epoch = Settings.epochs - 1
+    assert report.where(F.col("epoch_no") == last_epoch).agg(F.min("legal_share")).first()[0] > 0.98
+    boards = report.groupBy("n_rows", "n_cols", "n_win").pivot("epoch_no", [0, last_epoch]).avg("win_share").collect()
+    assert len(boards) > 2 and all(last > max(first, 0.3) for *_, first, last in boards)
+
+
 def test_every_transition_is_trained_or_tested_on_and_every_epoch_is_saved(spark, any_tables, tmp_path):
     report = board_network_training(spark, any_tables, str(tmp_path), epochs=2, shard_rows=300).collect()
     counts = f"""
@@ -51,4 +59,4 @@ def test_every_transition_is_trained_or_tested_on_and_every_epoch_is_saved(spark
     expected = [tuple(row.values()) for row in run_sql(counts, any_tables).to_pylist()]
     assert sorted((*row[:4], row.n_trained, row.n_tested) for row in report) == sorted(expected * 4)
     assert all(np.isfinite(row.train_mae) for row in report)
-    assert spark.read.parquet(f"{tmp_path}/networks").where(F.size("weights") > 0).count() == len(report)
+    assert spark.read.parquet(f"{tmp_path}/*/networks").where(F.size("weights") > 0).count() == len(report)
