@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.arrays import sum_batches, to_lists
-from fitloom.storage import MARK_SUCCESS, SUCCESS_MARKER, latest_version, next_version
+from fitloom.storage import MARK_SUCCESS, SUCCESS_MARKER, latest_version, matching_paths, next_version
 
 METRICS_SCHEMA = "epoch_no int, train_loss double, val_loss double"
 # A row per input, with its weight in every output. The last row is the bias.
@@ -48,16 +48,19 @@ def train_linear_layer(
     examples: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
     n_inputs: int,
     n_outputs: int,
-    experiment_dir: str,
+    run_dir: str,
     schedule: Schedule,
 ) -> bool:
     """Train on the rows whose ``split_name`` is 'train' and let 'val' choose the checkpoint; False without examples.
 
     ``examples`` turns some rows into a matrix of inputs and a matrix of targets. An epoch is an implicit gradient step,
-    which is stable at any rate, from a start that predicts the training mean. Each epoch's losses are appended to
-    ``experiment_dir/metrics``, and a new checkpoint replaces the last only when the validation loss strictly improves.
-    Without validation examples the training loss chooses.
+    which is stable at any rate, from a start that predicts the training mean. Each epoch's losses are a row of
+    ``run_dir/metrics``, and a new checkpoint replaces the last only when the validation loss strictly improves.
+    Without validation examples the training loss chooses. The folder must not hold an earlier run.
     """
+    spark = rows.sparkSession
+    if matching_paths(spark, f"{run_dir}/{{checkpoint,metrics}}"):
+        raise FileExistsError(f"{run_dir} holds an earlier run")
 
     def products_per_split(batch: pa.RecordBatch) -> np.ndarray:
         sums = np.zeros((2, (n_inputs + 1) * (n_inputs + 1 + n_outputs) + 1))
@@ -70,7 +73,7 @@ def train_linear_layer(
                 flat[-1] += np.square(targets, dtype=float).sum()
         return sums
 
-    spark, totals = rows.sparkSession, sum_batches(rows, products_per_split)
+    totals = sum_batches(rows, products_per_split)
     if totals is None:
         return False
     training, validation = (_Sums(flat, n_inputs) for flat in totals.reshape(2, -1))
@@ -79,25 +82,25 @@ def train_linear_layer(
 
     curvature, pull = training.input_products / training.n_examples, training.cross_products / training.n_examples
     damped = np.diag(np.r_[np.ones(n_inputs), 0.0])
-    weights, best_loss = np.vstack([np.zeros((n_inputs, n_outputs)), pull[-1]]), math.inf
+    weights, best_loss, log = np.vstack([np.zeros((n_inputs, n_outputs)), pull[-1]]), math.inf, []
     for epoch_no in range(schedule.epochs):
         rate = schedule.learning_rate * schedule.rate_growth**epoch_no
         weights = weights + np.linalg.solve(curvature + damped / rate, pull - curvature @ weights)
         train_loss = training.loss(weights)
         val_loss = validation.loss(weights) if validation.n_examples else train_loss
 
-        entry = pa.table({"epoch_no": [epoch_no], "train_loss": [train_loss], "val_loss": [val_loss]})
-        spark.createDataFrame(entry, METRICS_SCHEMA).write.mode("append").parquet(f"{experiment_dir}/metrics")
+        log.append({"epoch_no": epoch_no, "train_loss": train_loss, "val_loss": val_loss})
         if val_loss < best_loss:
             best_loss = val_loss
             layer = spark.createDataFrame(pa.table({"input_no": range(n_inputs + 1), "weights": to_lists(weights)}))
-            layer.coalesce(1).write.options(**MARK_SUCCESS).parquet(next_version(spark, f"{experiment_dir}/checkpoint"))
+            layer.coalesce(1).write.options(**MARK_SUCCESS).parquet(next_version(spark, f"{run_dir}/checkpoint"))
+    spark.createDataFrame(pa.Table.from_pylist(log), METRICS_SCHEMA).coalesce(1).write.parquet(f"{run_dir}/metrics")
     return True
 
 
-def load_checkpoint(spark: SparkSession, experiment_dir: str) -> tuple[np.ndarray, np.ndarray]:
-    """The matrix of weights and the bias of an experiment's best epoch, which is its newest complete checkpoint."""
-    path = latest_version(spark, f"{experiment_dir}/checkpoint", SUCCESS_MARKER)
+def load_checkpoint(spark: SparkSession, run_dir: str) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix of weights and the bias of a run's best epoch, which is its newest complete checkpoint."""
+    path = latest_version(spark, f"{run_dir}/checkpoint", SUCCESS_MARKER)
     layer = spark.read.schema(_CHECKPOINT_SCHEMA).parquet(path).toArrow().sort_by("input_no")
     matrix = np.stack(layer["weights"].to_numpy())
     return matrix[:-1], matrix[-1]

@@ -14,7 +14,7 @@ from fitloom.operators.action_values import EDGE_COLUMNS, MAX_TASK_EDGES, QLearn
 from fitloom.operators.ordering import running_sums
 from fitloom.operators.skew import per_key
 from fitloom.sources.schemas import AGENT_STEPS
-from fitloom.storage import ensure_checkpoint_dir
+from fitloom.storage import ensure_checkpoint_dir, next_version
 
 ALPHA, GAMMA, EPSILON = 0.0008, 0.9, 0.7
 SEED = 0
@@ -165,12 +165,12 @@ def q_learning_replay(
     mask_terminal: bool = True,
 ) -> DataFrame:
     """Learn each agent's action values from its training steps in the order they happened, and write the Q-table."""
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/q-learning-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/q-learning-{uuid4().hex}")
     steps = spark.read.schema(AGENT_STEPS).parquet(f"{data_dir}/agent_steps.parquet")
     learned = QLearning(["agent_id"], STEP_ORDER, [alpha], [gamma]).replay(training_steps(steps, mask_terminal))
     q_table = learned.withColumn("q", F.col("q")[0])
-    q_table.write.parquet(f"{out_dir}/q_table")
-    return spark.read.schema(q_table.schema).parquet(f"{out_dir}/q_table")
+    q_table.write.parquet(f"{run_dir}/q_table")
+    return spark.read.schema(q_table.schema).parquet(f"{run_dir}/q_table")
 
 
 def _with_returns(steps: DataFrame, phase: str, hot: bool) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import all_finite
 from fitloom.operators.action_values import EDGE_COLUMNS, MAX_TASK_EDGES, SLICE_ROWS, QLearning, settle_values
 from fitloom.sources.schemas import BOARD_MOVES
-from fitloom.storage import ensure_checkpoint_dir
+from fitloom.storage import ensure_checkpoint_dir, next_version
 
 X_MARK, FREE_MARK, O_MARK = "2", "1", "0"
 ILLEGAL_REWARD = -10
@@ -302,7 +302,7 @@ def board_q_learning(
 ) -> DataFrame:
     """Learn and write both players' Q-tables from each run's self-play games. A winning move is worth 1 at once."""
     shared_dir = ensure_checkpoint_dir(spark)
-    out_dir = out_dir or f"{shared_dir}/self-play-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{shared_dir}/self-play-{uuid4().hex}")
     moves = spark.read.schema(BOARD_MOVES).parquet(f"{data_dir}/board_moves.parquet")
     learner, order = ["run_id", "player"], ["game_id", "move_no"]
     n_free_next = F.length("next_state_key") - F.length(F.replace("next_state_key", F.lit(FREE_MARK)))
@@ -316,8 +316,8 @@ def board_q_learning(
         .checkpoint()
     )
     q_tables = QLearning(learner, order, [alpha], [gamma], slice_rows).replay(steps).withColumn("q", F.col("q")[0])
-    q_tables.write.parquet(f"{out_dir}/q_tables")
-    return spark.read.schema(q_tables.schema).parquet(f"{out_dir}/q_tables")
+    q_tables.write.parquet(f"{run_dir}/q_tables")
+    return spark.read.schema(q_tables.schema).parquet(f"{run_dir}/q_tables")
 
 
 def board_policy_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:

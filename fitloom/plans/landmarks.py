@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import all_finite, to_lists, to_matrix
 from fitloom.operators.least_squares import Schedule, load_checkpoint, train_linear_layer
 from fitloom.operators.ordering import positional_split, running_sums
-from fitloom.operators.skew import broadcast_if_small, spread_small_scan
+from fitloom.operators.skew import broadcast_if_small, hot_keys, spread_small_scan
 from fitloom.sources.schemas import IMAGE_FILES, LANDMARK_LINES, LANDMARK_PREDS
-from fitloom.storage import ensure_checkpoint_dir
+from fitloom.storage import ensure_checkpoint_dir, next_version
 
 N_POINTS = 971
 N_REQUESTED = 30
@@ -161,13 +161,13 @@ def landmark_annotations_load(
     Reads ``annotation_file`` if given, else a tab-separated export of the stored lines. The table is partitioned by
     ``status``. Returns every line's status and the bounds of its points.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/annotations-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/annotations-{uuid4().hex}")
     if annotation_file:
         lines = read_numbered_lines(spark, annotation_file).withColumn("source_file", F.lit(ANNOTATIONS))
     else:
         stored = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
-        stored.where(F.col("source_file") == ANNOTATIONS).write.options(**_TSV_OPTIONS).csv(f"{out_dir}/tsv")
-        lines = spark.read.schema(LANDMARK_LINES).options(**_TSV_OPTIONS).csv(f"{out_dir}/tsv")
+        stored.where(F.col("source_file") == ANNOTATIONS).write.options(**_TSV_OPTIONS).csv(f"{run_dir}/tsv")
+        lines = spark.read.schema(LANDMARK_LINES).options(**_TSV_OPTIONS).csv(f"{run_dir}/tsv")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
 
     def point_at(start: Column) -> Column:
@@ -189,23 +189,23 @@ def landmark_annotations_load(
             "points",
         )
     )
-    faces.write.partitionBy("status").parquet(f"{out_dir}/annotations")
-    return spark.read.schema(faces.schema).parquet(f"{out_dir}/annotations").select(*faces.columns).drop("points")
+    faces.write.partitionBy("status").parquet(f"{run_dir}/annotations")
+    return spark.read.schema(faces.schema).parquet(f"{run_dir}/annotations").select(*faces.columns).drop("points")
 
 
 def point_requests_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the lists of requested point numbers without evaluating them, into a table partitioned by ``status``."""
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/requests-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/requests-{uuid4().hex}")
     lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
     requests = parse_requests(lines).drop("file_path")
-    requests.write.partitionBy("status").parquet(f"{out_dir}/requests")
-    return spark.read.schema(requests.schema).parquet(f"{out_dir}/requests").select(*requests.columns)
+    requests.write.partitionBy("status").parquet(f"{run_dir}/requests")
+    return spark.read.schema(requests.schema).parquet(f"{run_dir}/requests").select(*requests.columns)
 
 
 def landmark_subset_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 16) -> DataFrame:
     """Cut a trial data set: the header and first lines of both files, and the listing of their photos that exist."""
     shared_dir = ensure_checkpoint_dir(spark)
-    out_dir = out_dir or f"{shared_dir}/subset-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{shared_dir}/subset-{uuid4().hex}")
     lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
     source_file, line_no = F.col("source_file"), F.col("line_no")
@@ -225,13 +225,13 @@ def landmark_subset_export(spark: SparkSession, data_dir: str, out_dir: str | No
     subset = _with_photo_names(lines.where(first_annotations | first_requests).repartition(1)).checkpoint()
 
     texts = subset.fillna({"line_text": ""}).sortWithinPartitions("source_file", "line_no")
-    texts.select("source_file", "line_text").write.partitionBy("source_file").text(f"{out_dir}/lines")
+    texts.select("source_file", "line_text").write.partitionBy("source_file").text(f"{run_dir}/lines")
 
     taken = subset.where(line_no > 0)
     listing = images.join(F.broadcast(taken.select("file_path")), "file_path", "left_semi").drop("pixels")
-    listing.write.parquet(f"{out_dir}/photos")
+    listing.write.parquet(f"{run_dir}/photos")
 
-    found = spark.read.schema(listing.schema).parquet(f"{out_dir}/photos")
+    found = spark.read.schema(listing.schema).parquet(f"{run_dir}/photos")
     image_found = F.col("byte_size").isNotNull().alias("image_found")
     return taken.join(found, "file_path", "left").select("source_file", "line_no", "file_name", image_found)
 
@@ -242,7 +242,7 @@ def landmark_dataset_build(spark: SparkSession, data_dir: str, out_dir: str | No
     All annotations, valid or not, are split 80/20 by their position in the file. The lines left out are written beside
     the samples, under the status that tells why. Points outside the crop stay.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/landmarks-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/landmarks-{uuid4().hex}")
     lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
     photos = crop_geometry(spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet"))
     annotation_lines = lines.where((F.col("source_file") == ANNOTATIONS) & (F.col("line_no") > 0))
@@ -269,18 +269,18 @@ def landmark_dataset_build(spark: SparkSession, data_dir: str, out_dir: str | No
             F.when(has_photo, points).alias("points"),
         )
     )
-    samples.write.partitionBy("status", "split_name").parquet(f"{out_dir}/samples")
+    samples.write.partitionBy("status", "split_name").parquet(f"{run_dir}/samples")
 
     return (
         spark.read.schema(samples.schema)
-        .parquet(f"{out_dir}/samples")
+        .parquet(f"{run_dir}/samples")
         .where(F.col("status") == "ok")
         .select("*", F.posexplode_outer("points").alias("point_no", "point"))
         .select("line_no", "point_no", "file_name", "split_name", "scale_coef", "margin_x", "margin_y", "point.*")
     )
 
 
-def _uniform_draw(seed: int, label: str) -> Column:
+def uniform_draw(seed: int, label: str) -> Column:
     """A draw from [0, 1) per annotation line, independent between labels.
 
     It is a hash, so unlike ``rand()`` it is the same whatever the partitioning and after a task is retried.
@@ -288,6 +288,17 @@ def _uniform_draw(seed: int, label: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{label}:{seed}"), "line_no"), 11) / 2.0**53
 
 
+def affine_draws(seed: int, max_degrees: float = 10.0, max_zoom_change: float = 0.1) -> dict[str, Column]:
+    """Per line an ``angle``, a ``zoom``, and shifts ``dx`` and ``dy`` of up to a tenth of the picture's sides."""
+    reach_x, reach_y = F.floor(F.col("width") / 10), F.floor(F.col("height") / 10)
+    return {
+        "angle": (2 * uniform_draw(seed, "angle") - 1) * max_degrees,
+        "zoom": 1 + (2 * uniform_draw(seed, "zoom") - 1) * max_zoom_change,
+        "dx": (F.floor(uniform_draw(seed, "dx") * (2 * reach_x + 1)) - reach_x).cast("int"),
+        "dy": (F.floor(uniform_draw(seed, "dy") * (2 * reach_y + 1)) - reach_y).cast("int"),
+    }
+
+
 def landmark_flip_augment(spark: SparkSession, data_dir: str, seed: int = SEED, probability: float = 0.5) -> DataFrame:
     """Mirror the points of a random half of the annotated faces, the same half on every run. Their order stays."""
     lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
@@ -297,7 +308,7 @@ def landmark_flip_augment(spark: SparkSession, data_dir: str, seed: int = SEED,
         parse_annotations(lines)
         .where(F.col("status") == "ok")
         .join(images.where((F.col("width") > 0) & (F.col("height") > 0)), "file_path")
-        .withColumn("flipped", _uniform_draw(seed, "flip") < probability)
+        .withColumn("flipped", uniform_draw(seed, "flip") < probability)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))))
         .withColumns({"x": F.when(F.col("flipped"), F.try_subtract("width", x)).otherwise(x), "y": y})
         .select("line_no", "point_no", "flipped", "x", "y")
@@ -314,13 +325,7 @@ def landmark_affine_augment(
     lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
 
-    reach_x, reach_y = F.floor(F.col("width") / 10), F.floor(F.col("height") / 10)
-    draws = {
-        "angle": (2 * _uniform_draw(seed, "angle") - 1) * max_degrees,
-        "zoom": 1 + (2 * _uniform_draw(seed, "zoom") - 1) * max_zoom_change,
-        "dx": (F.floor(_uniform_draw(seed, "dx") * (2 * reach_x + 1)) - reach_x).cast("int"),
-        "dy": (F.floor(_uniform_draw(seed, "dy") * (2 * reach_y + 1)) - reach_y).cast("int"),
-    }
+    draws = affine_draws(seed, max_degrees, max_zoom_change)
     per_face = {
         "cos": F.col("zoom") * F.cos(F.radians("angle")),
         "sin": F.col("zoom") * F.sin(F.radians("angle")),
@@ -343,12 +348,16 @@ def landmark_affine_augment(
     )
 
 
-def _latest_predictions(predictions: DataFrame) -> DataFrame:
-    """Each model's newest prediction per photo among those with all points finite, as the arrays ``xs`` and ``ys``."""
+def _latest_predictions(predictions: DataFrame, hot: bool) -> DataFrame:
+    """Each model's newest prediction per photo among those with all points finite, as the arrays ``xs`` and ``ys``.
+
+    Unless a photo may be ``hot``, the result is partitioned by photo, so that joins on it need no further shuffle.
+    """
     axes = F.struct(F.col("points.x").alias("xs"), F.col("points.y").alias("ys"))
+    flat = predictions.select("file_path", "model_name", "pred_id", F.inline(F.array(axes)))
+    complete = flat.where(all_finite(F.col("xs"), N_POINTS) & all_finite(F.col("ys"), N_POINTS))
     return (
-        predictions.select("file_path", "model_name", "pred_id", F.inline(F.array(axes)))
-        .where(all_finite(F.col("xs"), N_POINTS) & all_finite(F.col("ys"), N_POINTS))
+        (complete if hot else complete.repartition("file_path"))
         .groupBy("file_path", "model_name")
         .agg(
             F.max("pred_id").alias("pred_id"),
@@ -364,7 +373,7 @@ def _point_in_photo(x: Column, y: Column) -> Column:
     return F.struct(((x + F.col("margin_x")) * span).alias("x"), ((y + F.col("margin_y")) * span).alias("y"))
 
 
-def _submit(lines: DataFrame, predictions: DataFrame, out_dir: str, per: Sequence[str] = ()) -> DataFrame:
+def submit(lines: DataFrame, predictions: DataFrame, out_dir: str, per: Sequence[str] = ()) -> DataFrame:
     """Save predicted ``points``, answer the requests from the saved copy, and write a submission per value of ``per``.
 
     Returns the answered requests, with the wanted points truncated to integers in ``coords``. All requests are written
@@ -401,22 +410,24 @@ def _submit(lines: DataFrame, predictions: DataFrame, out_dir: str, per: Sequenc
 
 def landmark_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore every model's points to photo coordinates, pick the requested ones and write a submission per model."""
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/submission-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/submission-{uuid4().hex}")
     lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
     photos = crop_geometry(spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet"))
-    latest = _latest_predictions(spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet"))
+    predictions = spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet")
+    latest = _latest_predictions(predictions, hot=bool(hot_keys(predictions, "file_path")))
 
     points = F.zip_with("xs", "ys", _point_in_photo)
     restored = latest.join(photos, "file_path").select("file_path", "model_name", points.alias("points"))
-    return _submit(lines, restored, out_dir, ["model_name"]).select("model_name", "line_no", "file_name", "coords")
+    return submit(lines, restored, run_dir, ["model_name"]).select("model_name", "line_no", "file_name", "coords")
 
 
 def landmark_blend_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average the models point by point and write the blended submission."""
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/blend-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/blend-{uuid4().hex}")
     lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
     photos = crop_geometry(spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet"))
-    latest = _latest_predictions(spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet"))
+    predictions = spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet")
+    latest = _latest_predictions(predictions, hot=bool(hot_keys(predictions, "file_path")))
 
     def add_model(sums: Column, values: Column) -> Column:
         return F.zip_with(sums, values, lambda so_far, value: so_far + value)
@@ -438,28 +449,54 @@ def landmark_blend_submission(spark: SparkSession, data_dir: str, out_dir: str |
 
     points = F.zip_with("x_sums", "y_sums", mean_in_photo)
     blended = totals.join(photos, "file_path").select("file_path", "n_models", points.alias("points"))
-    return _submit(lines, blended, out_dir).select("line_no", "file_name", "n_models", "coords")
+    return submit(lines, blended, run_dir).select("line_no", "file_name", "n_models", "coords")
 
 
-def _point_errors(lines: DataFrame, predictions: DataFrame, images: DataFrame) -> DataFrame:
-    """``model_name, line_no, point_no, error_x, error_y``: prediction minus annotation, in crop coordinates.
+def _predicted_faces(lines: DataFrame, predictions: DataFrame, images: DataFrame) -> DataFrame:
+    """Each annotated face with its crop geometry, its true ``coords`` and ``models``, a ``model_name, xs, ys`` each.
 
-    Samples are spread by line before each becomes 971 rows, so a photo that many lines name burdens no single task.
+    The predictions are shuffled once, by photo, which serves choosing the newest, gathering the models and both joins.
+    Only a photo with too many predictions or lines for a task is kept spread, and its faces are dealt out by line.
     """
-    predicted = _latest_predictions(predictions).join(crop_geometry(images), "file_path")
-    point_no = F.col("point_no")
+
+    def faces_of(predictions: DataFrame, hot: bool) -> DataFrame:
+        models = F.collect_list(F.struct("model_name", "xs", "ys")).alias("models")
+        predicted = _latest_predictions(predictions, hot).groupBy("file_path").agg(models).join(photos, "file_path")
+        if not hot:
+            return annotations.where(~is_hot).join(predicted, "file_path")
+        # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
+        predicted = predicted.repartition(F.xxhash64("file_path"))
+        return annotations.where(is_hot).join(predicted, "file_path").repartition("line_no")
+
+    photos, annotations = crop_geometry(images), parse_annotations(lines).where(F.col("status") == "ok")
+    named = _with_photo_names(lines.where(F.col("source_file") == ANNOTATIONS)).select("file_path")
+    hot_paths = [path for path in hot_keys(named.union(predictions.select("file_path")), "file_path") if path]
+    is_hot = F.col("file_path").isin(hot_paths)
+    faces = faces_of(predictions.where(~is_hot), hot=False)
+    return faces.unionByName(faces_of(predictions.where(is_hot), hot=True)) if hot_paths else faces
+
+
+def _point_error(x: Column, y: Column, point_no: Column) -> Column:
+    """A predicted point minus the annotated point of that number, as ``x`` and ``y`` in crop coordinates."""
     true_x = F.get("coords", 2 * point_no) * F.col("scale_coef") - F.col("margin_x")
     true_y = F.get("coords", 2 * point_no + 1) * F.col("scale_coef") - F.col("margin_y")
-    # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
-    return (
-        parse_annotations(lines)
-        .where(F.col("status") == "ok")
-        .join(predicted.repartition(F.xxhash64("file_path")), "file_path")
-        .repartition("line_no")
-        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))))
-        .withColumns({"error_x": F.get("xs", point_no) - true_x, "error_y": F.get("ys", point_no) - true_y})
-        .select("model_name", "line_no", "point_no", "error_x", "error_y")
-    )
+    return F.struct((x - true_x).alias("x"), (y - true_y).alias("y"))
+
+
+def _face_losses(coordinate: Callable[[str, Column], Column]) -> Column:
+    """``mse`` and ``mae`` over a face's coordinates, for a predicted ``coordinate`` by axis and point number."""
+
+    def error_at(point_no: Column) -> Column:
+        return _point_error(coordinate("xs", point_no), coordinate("ys", point_no), point_no)
+
+    def add(sums: Column, error: Column) -> Column:
+        x, y = error["x"], error["y"]
+        return F.array(sums[0] + x * x + y * y, sums[1] + F.abs(x) + F.abs(y))
+
+    def means(sums: Column) -> Column:
+        return F.struct((sums[0] / (2 * N_POINTS)).alias("mse"), (sums[1] / (2 * N_POINTS)).alias("mae"))
+
+    return F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(N_POINTS - 1)), error_at), F.lit([0.0, 0.0]), add, means)
 
 
 def landmark_validation_loss(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -472,15 +509,12 @@ def landmark_validation_loss(spark: SparkSession, data_dir: str, batch_size: int
     predictions = spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
 
-    error_x, error_y = F.col("error_x"), F.col("error_y")
     samples = (
-        _point_errors(lines, predictions, images)
-        .groupBy("model_name", "line_no")
-        .agg(
-            (F.avg(error_x * error_x + error_y * error_y) / 2).alias("mse"),
-            (F.avg(F.abs(error_x) + F.abs(error_y)) / 2).alias("mae"),
-        )
+        _predicted_faces(lines, predictions, images)
+        .select("*", F.inline("models"))
+        .select("model_name", "line_no", _face_losses(F.get).alias("losses"))
         .checkpoint()
+        .select("model_name", "line_no", "losses.*")
     )
     return (
         running_sums(samples, ["model_name"], ["line_no"], {"samples": F.lit(1)})
@@ -506,21 +540,18 @@ def landmark_blend_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
 
-    error_x, error_y = F.col("error_x"), F.col("error_y")
+    n_models = F.array_size("models")
+
+    def mean_over_models(value: Callable[[Column], Column]) -> Column:
+        return F.aggregate("models", F.lit(0.0), lambda total, model: total + value(model)) / n_models
+
+    single = mean_over_models(lambda model: _face_losses(lambda axis, point_no: F.get(model[axis], point_no))["mse"])
+    blend = _face_losses(lambda axis, point_no: mean_over_models(lambda model: F.get(model[axis], point_no)))["mse"]
     return (
-        _point_errors(lines, predictions, images)
-        .groupBy("line_no", "point_no")
-        .agg(
-            F.count("*").cast("int").alias("n_models"),
-            (F.avg(error_x * error_x + error_y * error_y) / 2).alias("single_error"),
-            ((F.avg(error_x) ** 2 + F.avg(error_y) ** 2) / 2).alias("blend_error"),
-        )
+        _predicted_faces(lines, predictions, images)
+        .select(n_models.alias("n_models"), single.alias("single"), blend.alias("blend"))
         .groupBy("n_models")
-        .agg(
-            F.count_if(F.col("point_no") == 0).alias("n_samples"),
-            F.avg("single_error").alias("single_mse"),
-            F.avg("blend_error").alias("blend_mse"),
-        )
+        .agg(F.count("*").alias("n_samples"), F.avg("single").alias("single_mse"), F.avg("blend").alias("blend_mse"))
     )
 
 
@@ -530,10 +561,13 @@ def landmark_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
 
-    error_x, error_y = F.col("error_x"), F.col("error_y")
-    quantiles = F.percentile_approx(F.sqrt(error_x * error_x + error_y * error_y), [0.5, 0.95], _QUANTILE_ACCURACY)
+    point_no = F.col("point_no")
+    error = _point_error(F.get("xs", point_no), F.get("ys", point_no), point_no)
+    quantiles = F.percentile_approx(F.hypot(error["x"], error["y"]), [0.5, 0.95], _QUANTILE_ACCURACY)
     return (
-        _point_errors(lines, predictions, images)
+        _predicted_faces(lines, predictions, images)
+        .select("*", F.inline("models"))
+        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))))
         .groupBy("point_no", "model_name")
         .agg(F.count("*").alias("n"), quantiles[0].alias("p50"), quantiles[1].alias("p95"))
         .select("model_name", "point_no", "n", "p50", "p95")
@@ -546,7 +580,7 @@ def prediction_sample(spark: SparkSession, data_dir: str, n: int = 8, seed: int
     The draws are the first rows in the order of a seeded hash, so they are uniform, distinct and repeatable.
     """
     predictions = spark.read.schema(LANDMARK_PREDS).parquet(f"{data_dir}/landmark_preds.parquet")
-    latest = _latest_predictions(predictions).select("model_name", "file_path", "pred_id")
+    latest = _latest_predictions(predictions, hot=True).select("model_name", "file_path", "pred_id")
     sizes = latest.groupBy("model_name").agg(F.count("pred_id").alias("n_images"))
     draw = F.xxhash64(F.lit(f"sample:{seed}"), "model_name", "file_path")
     return (
@@ -575,15 +609,12 @@ def predict_from_pixels(pixels: str, load_model: Callable[[], BatchModel], batch
     return outputs(pixels)
 
 
-def _predicted_points(photos: DataFrame, load_model: Callable[[], BatchModel], batch_size: int) -> DataFrame:
-    """``file_path, points`` in photo coordinates, for photos with crop geometry and a complete thumbnail."""
-    starts = F.sequence(F.lit(0), F.array_size("coords") - 2, F.lit(2))
-    points = F.transform(starts, lambda start: _point_in_photo(F.get("coords", start), F.get("coords", start + 1)))
-    return (
-        spread_small_scan(photos, "file_path")
-        .withColumn("coords", predict_from_pixels("pixels", load_model, batch_size))
-        .select("file_path", points.alias("points"))
-    )
+def predicted_points(photos: DataFrame, load_model: Callable[[], BatchModel], batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Add ``points`` in photo coordinates to photos with crop geometry and a complete thumbnail."""
+    starts = F.sequence(F.lit(0), F.array_size("outputs") - 2, F.lit(2))
+    points = F.transform(starts, lambda start: _point_in_photo(F.get("outputs", start), F.get("outputs", start + 1)))
+    predicted = photos.withColumn("outputs", predict_from_pixels("pixels", load_model, batch_size))
+    return predicted.withColumn("points", points).drop("outputs")
 
 
 def probe_model() -> BatchModel:
@@ -601,22 +632,23 @@ def landmark_batch_inference(
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Score every face photo with the caller's model, and save and return its points in photo coordinates."""
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/inference-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/inference-{uuid4().hex}")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
     faces = crop_geometry(images).where(all_finite(F.col("pixels"), N_PIXEL_ENTRIES))
 
-    predictions = _predicted_points(faces, load_model, batch_size)
-    predictions.write.parquet(f"{out_dir}/predictions")
+    predicted = predicted_points(spread_small_scan(faces, "file_path"), load_model, batch_size)
+    predictions = predicted.select("file_path", "points")
+    predictions.write.parquet(f"{run_dir}/predictions")
     return (
         spark.read.schema(predictions.schema)
-        .parquet(f"{out_dir}/predictions")
+        .parquet(f"{run_dir}/predictions")
         .select("file_path", F.posexplode_outer("points").alias("point_no", "point"))
         .select("file_path", "point_no", "point.*")
     )
 
 
-def _landmark_examples(faces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Normalised pixels and crop coordinates. Both arrive as 16-bit integers, a quarter of the bytes."""
+def landmark_examples(faces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised pixels and crop coordinates. The points arrive as 16-bit integers, a quarter of the bytes."""
     points = to_matrix(faces["coords"], 2 * N_POINTS).reshape(-1, N_POINTS, 2)
     in_crop = points * faces["scale_coef"].to_numpy()[:, None, None] - to_matrix(faces["margins"], 2)[:, None, :]
     return (to_matrix(faces["pixels"], N_PIXEL_ENTRIES) / 255 - 0.5) / 0.5, in_crop.reshape(len(faces), -1)
@@ -635,10 +667,11 @@ def landmark_model_training(
     """Train the experiment ``name``, reload its best checkpoint, predict the test faces and write the submission.
 
     The model is a linear map from the 192 normalised pixels to the 1,942 crop coordinates. Returns the predicted points
-    of the validation samples in crop coordinates; nothing without training samples.
+    of the validation samples in crop coordinates; nothing without training samples. Every run of an experiment has a
+    numbered folder of its own, so it cannot displace the checkpoint or repeat the log of an earlier one.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/training-{uuid4().hex}"
-    experiment_dir = f"{out_dir}/{name}"
+    run_dir = next_version(spark, f"{out_dir}/{name}")
     lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
     faces = crop_geometry(images).where(all_finite(F.col("pixels"), N_PIXEL_ENTRIES))
@@ -653,16 +686,16 @@ def landmark_model_training(
     )
     examples = samples.select("split_name", "pixels", "coords", "scale_coef", "margins")
     schedule = Schedule(epochs, learning_rate, rate_growth)
-    if not train_linear_layer(examples, _landmark_examples, N_PIXEL_ENTRIES, 2 * N_POINTS, experiment_dir, schedule):
+    if not train_linear_layer(examples, landmark_examples, N_PIXEL_ENTRIES, 2 * N_POINTS, run_dir, schedule):
         return spark.createDataFrame([], "line_no bigint, point_no int, file_name string, x double, y double")
 
-    weights, bias = load_checkpoint(spark, experiment_dir)
+    weights, bias = load_checkpoint(spark, run_dir)
 
     def load_model() -> BatchModel:
         return lambda batch: batch @ weights + bias
 
-    test_faces = faces.where(F.col("file_path").startswith(TEST_FOLDER))
-    _submit(lines, _predicted_points(test_faces, load_model, batch_size), experiment_dir)
+    test_faces = spread_small_scan(faces.where(F.col("file_path").startswith(TEST_FOLDER)), "file_path")
+    submit(lines, predicted_points(test_faces, load_model, batch_size).select("file_path", "points"), run_dir)
 
     return (
         samples.where(F.col("split_name") == "val")

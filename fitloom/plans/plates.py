@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import all_finite
+from fitloom.operators.skew import broadcast_if_small
 from fitloom.sources.schemas import IMAGE_FILES, PLATE_DETECTIONS, PLATE_MARKS
-from fitloom.storage import ensure_checkpoint_dir
+from fitloom.storage import ensure_checkpoint_dir, next_version
 
 PLATE_LABEL = 1
 N_CORNERS = 4
@@ -80,18 +81,22 @@ def order_corners(outline: Column, tie_order: tuple[int, ...] = (0, 1, 2, 3)) ->
     return F.array(*(F.least(*candidates)["corner"] for candidates in zip(*per_corner)))
 
 
-def _corners_and_crop_size(quad: Column) -> list[Column]:
-    """Ordered corners as ``tl_x`` to ``bl_y``, and the upright crop's size: the longer opposite sides, truncated."""
-    corners = {role: quad[position] for position, role in enumerate(("tl", "tr", "br", "bl"))}
+def _corner_columns(quad: Column) -> list[Column]:
+    """Ordered corners as ``tl_x`` to ``bl_y``."""
+    roles = ("tl", "tr", "br", "bl")
+    return [quad[position][axis].alias(f"{role}_{axis}") for position, role in enumerate(roles) for axis in "xy"]
 
-    def side(start: str, end: str) -> Column:
-        dx, dy = (corners[start][axis].cast("double") - corners[end][axis] for axis in "xy")
+
+def crop_size(quad: Column) -> list[Column]:
+    """``crop_width`` and ``crop_height`` of the upright crop of ordered corners: the longer sides, truncated."""
+
+    def side(start: int, end: int) -> Column:
+        dx, dy = (quad[start][axis].cast("double") - quad[end][axis] for axis in "xy")
         return F.sqrt(dx * dx + dy * dy)
 
     return [
-        *(corner[axis].alias(f"{role}_{axis}") for role, corner in corners.items() for axis in "xy"),
-        F.greatest(side("tl", "tr"), side("bl", "br")).try_cast("int").alias("crop_width"),
-        F.greatest(side("tl", "bl"), side("tr", "br")).try_cast("int").alias("crop_height"),
+        F.greatest(side(0, 1), side(3, 2)).try_cast("int").alias("crop_width"),
+        F.greatest(side(0, 3), side(1, 2)).try_cast("int").alias("crop_height"),
     ]
 
 
@@ -131,10 +136,12 @@ def parse_marks(marks: DataFrame) -> DataFrame:
     def if_json_type(variant: Column, json_type: str, data_type: str) -> Column:
         return F.when(F.schema_of_variant(variant) == json_type, variant.try_cast(data_type))
 
+    def box_and_text(entry: Column) -> Column:
+        return F.struct(*(F.try_variant_get(entry, f"$.{name}", "variant").alias(name) for name in ("box", "text")))
+
     def typed_entry(entry: Column) -> Column:
-        box = if_json_type(F.try_variant_get(entry, "$.box", "variant"), "ARRAY<ARRAY<BIGINT>>", "array<array<int>>")
-        text = if_json_type(F.try_variant_get(entry, "$.text", "variant"), "STRING", "string")
-        return F.struct(box.alias("box"), text.alias("text"))
+        box = if_json_type(entry["box"], "ARRAY<ARRAY<BIGINT>>", "array<array<int>>")
+        return F.struct(box.alias("box"), if_json_type(entry["text"], "STRING", "string").alias("text"))
 
     def as_plate(entry: Column, plate_no: Column) -> Column:
         outline = _as_outline(entry["box"])
@@ -143,9 +150,15 @@ def parse_marks(marks: DataFrame) -> DataFrame:
     checksum = F.xxhash64("record_json")
     framed = F.concat(F.lit("["), "record_json", F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]"))
     is_one_object = (F.array_size("parts") == 2) & (F.get("parts", 1)["_checksum"] == checksum)
+    # A variant cannot hold a repeated key, even an unknown one. Such a list is read again, for its known fields only.
+    reread_entries = F.transform(
+        F.from_json("record_json", "nums array<string>", _STRICT_JSON)["nums"],
+        lambda entry: F.from_json(entry, "box variant, text variant", _STRICT_JSON),
+    )
+    listed_entries = F.transform(F.col("record.nums").try_cast("array<variant>"), box_and_text)
     fields = F.struct(
         if_json_type(F.col("record.file"), "STRING", "string").alias("file_path"),
-        F.col("record.nums").try_cast("array<variant>").alias("entries"),
+        F.coalesce(listed_entries, reread_entries).alias("entries"),
     )
     status = (
         F.when(F.col("record").isNull(), "bad_json")
@@ -159,7 +172,7 @@ def parse_marks(marks: DataFrame) -> DataFrame:
     # Exploding a one-element array keeps the optimiser from repeating a costly expression wherever it is read.
     return (
         marks.withColumn("parts", F.explode(F.array(F.from_json(framed, _RECORDS_SCHEMA, _STRICT_JSON))))
-        .select("mark_id", F.when(is_one_object, F.get("parts", 0)).alias("record"))
+        .select("mark_id", "record_json", F.when(is_one_object, F.get("parts", 0)).alias("record"))
         .select("*", F.inline(F.array(fields)))
         .select("*", F.inline(F.array(contents)))
         .select("mark_id", "status", "file_path", "n_plates", "plates")
@@ -175,7 +188,7 @@ def plate_marks_load(
     id is then a hash of its file's path plus its position, so later records of a file count as newer.
     """
     shared_dir = ensure_checkpoint_dir(spark)
-    out_dir = out_dir or f"{shared_dir}/marks-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{shared_dir}/marks-{uuid4().hex}")
     if marks_file:
         texts = F.from_json("value", "array<string>", {**_STRICT_JSON, "mode": "FAILFAST"})
         marks = (
@@ -188,9 +201,9 @@ def plate_marks_load(
         marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
     records = parse_marks(marks).checkpoint()
 
-    records.select("mark_id", "file_path", F.inline("plates")).write.parquet(f"{out_dir}/plates")
+    records.select("mark_id", "file_path", F.inline("plates")).write.parquet(f"{run_dir}/plates")
     counted = records.select("mark_id", "status", "file_path", "n_plates", F.array_size("plates").alias("n_usable"))
-    counted.write.partitionBy("status").parquet(f"{out_dir}/records")
+    counted.write.partitionBy("status").parquet(f"{run_dir}/records")
     return counted
 
 
@@ -207,7 +220,7 @@ def ocr_dataset_build(
     A plate gives two samples: its outline, and its bounding box, in which the text appears tilted.
     """
     shared_dir = ensure_checkpoint_dir(spark)
-    out_dir = out_dir or f"{shared_dir}/text-samples-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{shared_dir}/text-samples-{uuid4().hex}")
     alphabet = read_alphabet(spark, alphabet_file)
     records = parse_marks(spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")).checkpoint()
     plates = records.select("mark_id", "file_path", F.inline("plates"))
@@ -221,7 +234,7 @@ def ocr_dataset_build(
         .unionByName(no_texts.withColumn("reason", F.lit("no_text")))
         .unionByName(broken, allowMissingColumns=True)
     )
-    left_out.write.parquet(f"{out_dir}/left_out")
+    left_out.write.parquet(f"{run_dir}/left_out")
 
     corner_coords = F.flatten(F.transform("outline", lambda corner: F.array(corner["x"], corner["y"])))
     samples = (
@@ -239,8 +252,8 @@ def ocr_dataset_build(
             F.array_size("seq").alias("seq_len"),
         )
     )
-    samples.write.parquet(f"{out_dir}/samples")
-    return spark.read.schema(samples.schema).parquet(f"{out_dir}/samples")
+    samples.write.parquet(f"{run_dir}/samples")
+    return spark.read.schema(samples.schema).parquet(f"{run_dir}/samples")
 
 
 def _mask_runs(edges: Column) -> Column:
@@ -275,7 +288,7 @@ def _mask_runs(edges: Column) -> Column:
     return F.filter(runs, lambda run: run["x_from"] < run["x_to"])
 
 
-def detector_targets(records: DataFrame, images: DataFrame) -> DataFrame:
+def detector_targets(records: DataFrame, images: DataFrame, *kept: str) -> DataFrame:
     """One target per ok record with a photo of known size: parallel lists of plate numbers, boxes, labels and masks."""
     return (
         records.where(F.col("status") == "ok")
@@ -289,63 +302,76 @@ def detector_targets(records: DataFrame, images: DataFrame) -> DataFrame:
             F.transform("plates.outline", _bounding_box).alias("boxes"),
             F.array_repeat(F.lit(PLATE_LABEL), F.array_size("plates")).alias("labels"),
             F.transform(F.transform("plates.outline", _edges), _mask_runs).alias("masks"),
+            *kept,
         )
     )
 
 
 def detection_targets_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the detector's training targets, and return each plate's box, label and number of mask pixels."""
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/targets-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/targets-{uuid4().hex}")
     marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
     targets = detector_targets(parse_marks(marks), images)
-    targets.write.parquet(f"{out_dir}/targets")
+    targets.write.parquet(f"{run_dir}/targets")
 
     plates = F.arrays_zip("plate_nos", "boxes", "labels", "masks")
     bounds = [F.get("box", slot).alias(name) for slot, name in enumerate(("x_min", "y_min", "x_max", "y_max"))]
     n_pixels = F.aggregate("mask", F.lit(0).cast("bigint"), lambda area, run: area + (run["x_to"] - run["x_from"]))
     return (
         spark.read.schema(targets.schema)
-        .parquet(f"{out_dir}/targets")
+        .parquet(f"{run_dir}/targets")
         .select("mark_id", "file_path", F.inline(plates).alias("plate_no", "box", "label_no", "mask"))
         .select("mark_id", "plate_no", "file_path", *bounds, "label_no", n_pixels.alias("mask_pixels"))
     )
 
 
-def plate_quad_rectify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the corners of every annotated plate and size its straightened crop, negative coordinates being 0."""
+def plate_quad_rectify(spark: SparkSession, data_dir: str, size_as_listed: bool = False) -> DataFrame:
+    """Order the corners of every annotated plate and size its straightened crop, negative coordinates being 0.
+
+    ``size_as_listed`` measures the corners in their annotated order, to reproduce crops that were sized that way.
+    """
     marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
     return (
         parse_marks(marks)
         .select("mark_id", F.inline("plates"))
         .withColumn("outline", clip_negative("outline"))
         .withColumn("quad", order_corners(F.col("outline")))
-        .select("mark_id", "plate_no", *_corners_and_crop_size(F.col("quad")))
+        .withColumn("measured", F.col("outline" if size_as_listed else "quad"))
+        .select("mark_id", "plate_no", *_corner_columns(F.col("quad")), *crop_size(F.col("measured")))
     )
 
 
-def detection_crop_geometry(spark: SparkSession, data_dir: str, threshold: float = CONFIDENT_SCORE) -> DataFrame:
+def detection_crop_geometry(
+    spark: SparkSession, data_dir: str, threshold: float = CONFIDENT_SCORE, labels_file: str | None = None
+) -> DataFrame:
     """Name, order the corners of, and size the straightened crop of every confident detection.
 
-    The box stands in for an outline that is missing or damaged.
+    The box stands in for an outline that is missing or damaged. ``labels_file`` is a headed CSV file of ``label_no``
+    and ``label_name``; without it, only plates have a name.
     """
+    detections = spark.read.schema(PLATE_DETECTIONS).parquet(f"{data_dir}/plate_detections.parquet")
+    if labels_file:
+        names, _ = broadcast_if_small(spark.read.csv(labels_file, "label_no int, label_name string", header=True))
+        named = detections.join(names, "label_no", "left")
+    else:
+        named = detections.withColumn("label_name", F.when(F.col("label_no") == PLATE_LABEL, "plate"))
+
     score, box = F.col("score"), F.array("x_min", "y_min", "x_max", "y_max")
     xs, ys = ([F.col(f"{axis}_{end}").try_cast("int").alias(axis) for end in ("min", "max")] for axis in "xy")
     box_outline = F.array(*(F.struct(x, y) for y in ys for x in xs))
     return (
-        spark.read.schema(PLATE_DETECTIONS)
-        .parquet(f"{data_dir}/plate_detections.parquet")
-        .where((score > threshold) & (score < math.inf) & all_finite(box, 4))
+        named.where((score > threshold) & (score < math.inf) & all_finite(box, 4))
         .withColumn("outline", _as_outline(F.col("corners")))
         .select(
             "det_id",
-            F.when(F.col("label_no") == PLATE_LABEL, "plate").alias("label_name"),
+            "label_name",
             F.col("outline").isNull().alias("from_box"),
             F.coalesce("outline", box_outline).alias("outline"),
         )
         .distinct()
         .withColumn("quad", order_corners(F.col("outline"), tie_order=(0, 2, 1, 3)))
-        .select("det_id", "label_name", "from_box", *_corners_and_crop_size(F.col("quad")))
+        .select("det_id", "label_name", "from_box", *_corner_columns(F.col("quad")), *crop_size(F.col("quad")))
     )
 
 
@@ -538,7 +564,7 @@ def plate_reading(
 
     ``file_name`` is the path from its first 'test/' on, or all of it without one.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/readings-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/readings-{uuid4().hex}")
     detections = spark.read.schema(PLATE_DETECTIONS).parquet(f"{data_dir}/plate_detections.parquet")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
     test_photos = images.where(F.col("file_path").startswith(TEST_FOLDER) & (F.col("width") > 0))
@@ -548,8 +574,8 @@ def plate_reading(
     readings = photo_readings(detections, read_alphabet(spark, alphabet_file), photos).select(
         "file_path", file_name.alias("file_name"), "plates", "n_plates"
     )
-    readings.write.parquet(f"{out_dir}/readings")
-    return spark.read.schema(readings.schema).parquet(f"{out_dir}/readings")
+    readings.write.parquet(f"{run_dir}/readings")
+    return spark.read.schema(readings.schema).parquet(f"{run_dir}/readings")
 
 
 def plate_reading_errors(spark: SparkSession, data_dir: str, alphabet_file: str | None = None) -> DataFrame:

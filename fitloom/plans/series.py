@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.sources.schemas import PERF_SERIES
-from fitloom.storage import ensure_checkpoint_dir
+from fitloom.storage import ensure_checkpoint_dir, next_version
 
 # January of this year has the month index 1.
 BASE_YEAR = 1993
@@ -92,12 +92,12 @@ def series_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     The table is partitioned by ``status``: 'ok', 'replaced' by a later row of the same month, or 'bad_edition'.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/series-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/series-{uuid4().hex}")
     table = spark.read.schema(PERF_SERIES).parquet(f"{data_dir}/perf_series.parquet")
     exported = table.select(F.col("row_no").alias(""), "edition", *_GFLOPS_COLUMNS, "list_id")
-    exported.write.options(**CSV_WRITE_OPTIONS).csv(f"{out_dir}/csv")
+    exported.write.options(**CSV_WRITE_OPTIONS).csv(f"{run_dir}/csv")
 
-    rows = _typed_rows(spark.read.schema(CSV_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{out_dir}/csv"))
+    rows = _typed_rows(spark.read.schema(CSV_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{run_dir}/csv"))
     latest = rows.groupBy("list_id", "month_index").agg(F.max("row_no").alias("latest_row"))
     status = (
         F.when(F.col("month_index").isNull(), "bad_edition")
@@ -110,8 +110,8 @@ def series_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .join(latest.repartition(F.xxhash64("list_id", "month_index")), ["list_id", "month_index"], "left")
         .select("list_id", "row_no", "month_index", status.alias("status"), *_GFLOPS_COLUMNS)
     )
-    checked.write.partitionBy("status").parquet(f"{out_dir}/rows")
-    return spark.read.schema(checked.schema).parquet(f"{out_dir}/rows").select(*checked.columns)
+    checked.write.partitionBy("status").parquet(f"{run_dir}/rows")
+    return spark.read.schema(checked.schema).parquet(f"{run_dir}/rows").select(*checked.columns)
 
 
 def series_latest_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -144,9 +144,9 @@ def series_forecast_report(
     The lists come from the CSV files in ``csv_dir``, by default from an export of the table. A file without a
     ``list_id`` column is one list, identified by a hash of its path. A trend needs two values; else it is null.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/forecast-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/forecast-{uuid4().hex}")
     if csv_dir is None:
-        csv_dir = f"{out_dir}/csv"
+        csv_dir = f"{run_dir}/csv"
         table = spark.read.schema(PERF_SERIES).parquet(f"{data_dir}/perf_series.parquet")
         exported = table.select(F.col("row_no").alias(""), "edition", *_GFLOPS_COLUMNS, "list_id")
         exported.write.options(**CSV_WRITE_OPTIONS).csv(csv_dir)
@@ -168,8 +168,8 @@ def series_forecast_report(
         .withColumn("month_index", F.explode(F.lit(list(HORIZON))))
         .select("list_id", "month_index", (BASE_YEAR + month / 12).alias("year_point"), *forecasts)
     )
-    report.write.parquet(f"{out_dir}/forecast")
-    return spark.read.schema(report.schema).parquet(f"{out_dir}/forecast")
+    report.write.parquet(f"{run_dir}/forecast")
+    return spark.read.schema(report.schema).parquet(f"{run_dir}/forecast")
 
 
 def series_fitted_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +264,7 @@ def series_bent_forecast(
     Each series of twelve or more values is saved with its scaling and its ``curve`` in standardised units;
     ``curve.loss`` is the final training loss, the mean squared error in those units.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/forecast-{uuid4().hex}"
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/forecast-{uuid4().hex}")
 
     @F.arrow_udf("intercept double, slope double, bends array<struct<knot: double, change: double>>, loss double")
     def fit_curves(months: pa.Array, values: pa.Array) -> pa.Array:
@@ -281,7 +281,7 @@ def series_bent_forecast(
         .withColumn("curve", fit_curves("history.z_month", "history.z_value"))
         .drop("history")
     )
-    curves.write.parquet(f"{out_dir}/curves")
+    curves.write.parquet(f"{run_dir}/curves")
 
     z_month = (F.col("month_index") - F.col("month_mean")) / F.col("month_std")
 
@@ -294,7 +294,7 @@ def series_bent_forecast(
     months_and_actuals = F.arrays_zip(F.array_union("months", F.lit(list(HORIZON))), "actuals")
     return (
         spark.read.schema(curves.schema)
-        .parquet(f"{out_dir}/curves")
+        .parquet(f"{run_dir}/curves")
         .select("*", F.inline(months_and_actuals).alias("month_index", "actual"))
         .select(*_SERIES_KEYS, "month_index", "actual", predicted.alias("predicted"))
     )

@@ -62,18 +62,20 @@ def epoch_metrics(loss_log: DataFrame) -> DataFrame:
 
 
 def epoch_losses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append every epoch's mean training and validation loss to the metrics table, and return that table.
+    """Every epoch's mean training and validation loss as the log stands now, with new epochs appended to a table.
 
-    Epochs that the table already has are left alone, so the job is safe to run again.
+    The stored table records each epoch once, as it was first seen, so the job is safe to run again.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/epochs-{uuid4().hex}"
+    shared_dir = ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{shared_dir}/epochs-{uuid4().hex}"
     path = f"{out_dir}/metrics"
-    epochs = epoch_metrics(spark.read.schema(LOSS_LOG).parquet(f"{data_dir}/loss_log.parquet"))
+    loss_log = spark.read.schema(LOSS_LOG).parquet(f"{data_dir}/loss_log.parquet")
+    new_epochs = epochs = epoch_metrics(loss_log).checkpoint()
     if matching_paths(spark, path):
         logged = spark.read.schema(epochs.schema).parquet(path)
-        epochs = epochs.join(logged, ["training_id", "epoch_no"], "left_anti")
-    epochs.write.mode("append").parquet(path)
-    return spark.read.schema(epochs.schema).parquet(path)
+        new_epochs = epochs.join(logged, ["training_id", "epoch_no"], "left_anti")
+    new_epochs.write.mode("append").parquet(path)
+    return epochs
 
 
 def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""The shared folder in which jobs keep checkpoints and default outputs, and numbered versions of saved models.
+"""The shared folder in which jobs keep checkpoints and default outputs, and numbered versions of outputs.
 
 The shared folder is the one named by ``spark.checkpoint.dir``, so what is in it outlives any executor. No job
-overwrites or deletes a path. A model saved again gets the next version, and readers take the newest complete one.
+overwrites a path. A job that runs again into the same folder writes the next version there, so a retry never meets what
+a failed run left, and readers take the newest complete one.
 """
 
 import atexit

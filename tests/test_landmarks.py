@@ -53,7 +53,7 @@ def test_an_annotation_file_loads_into_typed_points(spark, awkward, tmp_path):
     loaded = landmarks.landmark_annotations_load(spark, awkward, f"{tmp_path}/out", f"{tmp_path}/faces.tsv")
     statuses = [row[:3] for row in rows_of(loaded)]
     assert statuses == [(1, "a.jpg", "ok"), (2, None, "blank"), (3, "nobody.jpg", "no_image")]
-    (face,) = spark.read.parquet(f"{tmp_path}/out/annotations/status=ok").collect()
+    (face,) = spark.read.parquet(f"{tmp_path}/out/version-000000/annotations/status=ok").collect()
     assert face.points == [(i, i + 1) for i in range(0, 1942, 2)]
 
 
@@ -151,13 +151,14 @@ def test_every_prediction_is_equally_likely_to_be_sampled(spark, tmp_path):
 def test_submissions_are_headed_and_in_request_order(spark, sample, tmp_path):
     answers = rows_of(landmarks.landmark_submission(spark, sample, str(tmp_path)))
     written = []
-    for path in sorted(tmp_path.glob("submission/*/*.csv")):
+    for path in sorted(tmp_path.glob("*/submission/*/*.csv")):
         header, *lines = csv.reader(path.read_text().splitlines())
         assert (header[:3], header[-1], len(header)) == (["file_name", "Point_M0_X", "Point_M0_Y"], "Point_M29_Y", 61)
         written += [(path.parent.name, name, list(map(int, coords))) for name, *coords in lines]
     assert written == [(f"model_name={model}", name, coords) for model, _, name, coords in answers]
 
-    unanswered = spark.read.parquet(f"{tmp_path}/requests").where(F.col("status") != "ok").select("line_no")
+    requests = spark.read.parquet(f"{tmp_path}/version-000000/requests")
+    unanswered = requests.where(F.col("status") != "ok").select("line_no")
     asked = {row["line_no"] for row in stored_rows(sample, "landmark_lines") if row["source_file"] == "test_points.csv"}
     assert {line_no for (line_no,) in rows_of(unanswered)} == asked - {0} - {row[1] for row in answers}
 
@@ -166,11 +167,11 @@ def test_the_subset_files_begin_like_their_sources(spark, sample, tmp_path):
     taken = landmarks.landmark_subset_export(spark, sample, str(tmp_path))
     lines = sorted(stored_rows(sample, "landmark_lines"), key=lambda row: row["line_no"])
     for source in ("landmarks.csv", "test_points.csv"):
-        (path,) = tmp_path.glob(f"lines/source_file={source}/*.txt")
+        (path,) = tmp_path.glob(f"*/lines/source_file={source}/*.txt")
         first = [row["line_text"] or "" for row in lines if row["source_file"] == source][:17]
         assert path.read_bytes().decode() == "\n".join(first) + "\n"
     found = taken.where(F.col("image_found")).select("source_file", "file_name").distinct()
-    assert spark.read.parquet(f"{tmp_path}/photos").count() == found.count() > 0
+    assert spark.read.parquet(f"{tmp_path}/*/photos").count() == found.count() > 0
 
 
 def test_any_model_is_fed_batches_of_the_chosen_size(spark):
@@ -216,8 +217,8 @@ def test_the_trained_model_halves_the_error_of_the_mean_on_held_out_faces(spark,
     truth = held_out[["crop_x", "crop_y"]].to_numpy()
     error = np.square(held_out[["x", "y"]].to_numpy() - truth).mean()
     assert error <= np.square(means.loc[held_out.point_no].to_numpy() - truth).mean() / 2
-    assert error == pytest.approx(spark.read.parquet(f"{tmp_path}/trial/metrics").agg(F.min("val_loss")).first()[0])
-    assert spark.read.csv(f"{tmp_path}/trial/submission", header=True).count() > 0
+    assert error == pytest.approx(spark.read.parquet(f"{tmp_path}/trial/*/metrics").agg(F.min("val_loss")).first()[0])
+    assert spark.read.csv(f"{tmp_path}/trial/*/submission", header=True).count() > 0
 
 
 def test_training_copes_with_few_samples_and_with_none(spark, awkward, empty):

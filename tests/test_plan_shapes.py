@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from fitloom.plans import agents, blackjack, boards, landmarks, photos, plates, regression, searches, series
-from tests.support import final_plan
+from fitloom.plans import agents, blackjack, boards, hashing, landmarks, photos, plates, regression, searches, series
+from tests.support import final_plan, recorded_plans
 
 
 @pytest.fixture(autouse=True)
@@ -56,3 +57,26 @@ def test_text_is_parsed_once(spark, sample, job, parser):
 @pytest.mark.parametrize("job", [series.series_latest_rows, landmarks.prediction_sample])
 def test_the_first_rows_of_a_key_are_trimmed_before_the_shuffle(spark, sample, job):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", final_plan(job(spark, sample)))
+
+
+@pytest.mark.parametrize(
+    "job", [landmarks.landmark_validation_loss, landmarks.landmark_blend_gain, landmarks.landmark_error_quantiles]
+)
+def test_predicted_points_cross_one_shuffle(spark, sample, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    with recorded_plans() as plans:
+        job(spark, sample).checkpoint()
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert len([columns for columns in shuffled if re.search(r"\b(xs|ys|points|models)#", columns)]) == 1
+
+
+def test_hashed_vectors_are_the_same_size_in_every_table_and_a_match_reads_few_shards(spark, sample, tmp_path):
+    vectors = spark.read.parquet(f"{sample}/feature_vectors.parquet")
+    model = hashing.HyperplaneLsh(numFeatures=32, numHashTables=4, bitsPerTable=8, indexShards=32).fit(vectors)
+    model.saveIndex(vectors, "vec_id", f"{tmp_path}/index")
+    index = spark.read.parquet(f"{tmp_path}/index")
+    assert index.select(F.length("packed")).distinct().collect() == [(8 * 32,)]
+    one = vectors.where(F.col("vec_id") == index.first().id)
+    plan = final_plan(model.matchIndex(one, index, 0.05, "vec_id"))
+    (shards,) = re.findall(r"PartitionFilters: \[shard#\d+ IN \((.*?)\)", plan)
+    assert len(shards.split(",")) <= 4

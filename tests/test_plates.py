@@ -33,17 +33,17 @@ def test_a_file_with_one_json_array_is_read_record_by_record(spark, tmp_path):
     parsed = plates.plate_marks_load(spark, "", f"{tmp_path}/out", f"{tmp_path}/marks.json")
     statuses = [row[1:4] for row in rows_of(parsed)]
     assert statuses == [("ok", "a.jpg", 2), ("no_nums", "b.jpg", None), ("bad_json", None, None)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/plates").select("plate_no", "text")) == [(1, "A000AA00")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/*/plates").select("plate_no", "text")) == [(1, "A000AA00")]
 
 
 def test_every_record_and_plate_is_a_sample_or_reported_as_left_out(spark, awkward, tmp_path):
     samples = plates.ocr_dataset_build(spark, awkward, f"{tmp_path}/ocr").where(F.col("boxed"))
-    left_out = spark.read.parquet(f"{tmp_path}/ocr/left_out")
+    left_out = spark.read.parquet(f"{tmp_path}/ocr/*/left_out")
     records = plates.plate_marks_load(spark, awkward, f"{tmp_path}/load")
     totals = records.agg(F.sum("n_plates"), F.sum("n_usable"), F.count_if(F.col("status") != "ok"))
     n_plates, n_usable, n_broken = totals.first()
     assert samples.count() + left_out.count() == n_plates + n_broken
-    assert spark.read.parquet(f"{tmp_path}/load/plates").count() == n_usable
+    assert spark.read.parquet(f"{tmp_path}/load/*/plates").count() == n_usable
 
 
 def test_repeats_collapse_unless_a_blank_separates_them(spark):

@@ -22,9 +22,9 @@ def squared_error(x: np.ndarray, y: np.ndarray, *knots: float) -> float:
 def test_every_value_survives_the_csv_files(spark, awkward, tmp_path):
     lists = spark.read.parquet(f"{awkward}/perf_series.parquet")
     series.series_csv_load(spark, awkward, str(tmp_path))
-    exported = spark.read.schema(CSV_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{tmp_path}/csv")
+    exported = spark.read.schema(CSV_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{tmp_path}/*/csv")
     assert_same_table(exported.select(*lists.columns).toArrow(), lists.toArrow())
-    assert all(path.read_text().startswith('"",edition,') for path in tmp_path.glob("csv/*.csv"))
+    assert all(path.read_text().startswith('"",edition,') for path in tmp_path.glob("*/csv/*.csv"))
 
 
 def test_a_list_in_a_file_of_its_own_is_forecast(spark, tmp_path):
@@ -71,4 +71,4 @@ def test_bent_curves_gain_at_least_half_of_what_the_best_single_bend_gains(spark
         x, y = np.array(list(history), dtype=float), np.log(list(history.values()))
         error = np.square(y - np.log([curve[month].predicted for month in history])).sum()
         assert error <= (squared_error(x, y) + min(squared_error(x, y, knot) for knot in x)) / 2 + 1e-9
-    assert spark.read.parquet(f"{tmp_path}/curves").where(F.col("curve.loss") >= 0).count() == len(curves)
+    assert spark.read.parquet(f"{tmp_path}/*/curves").where(F.col("curve.loss") >= 0).count() == len(curves)

@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from fitloom import storage
 from fitloom.plans.landmarks import point_requests_load
@@ -19,7 +18,7 @@ def session_without_shared_folder(master: str) -> SimpleNamespace:
 def test_runs_and_checkpoints_live_in_the_configured_folder(spark, sample):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert storage.ensure_checkpoint_dir(spark) == shared
-    folders = {Path(point_requests_load(spark, sample).inputFiles()[0]).parents[2] for _ in range(2)}
+    folders = {Path(point_requests_load(spark, sample).inputFiles()[0]).parents[3] for _ in range(2)}
     assert len(folders) == 2 and all(folder.parent == Path(f"file:{shared}") for folder in folders)
     assert spark.range(3).checkpoint().count() == 3
     assert storage.matching_paths(spark, f"{shared}/*/rdd-*")
@@ -34,8 +33,7 @@ def test_only_a_local_session_falls_back_to_a_temporary_folder():
 def test_existing_paths_are_never_overwritten(spark, sample, awkward, tmp_path):
     first = point_requests_load(spark, sample, str(tmp_path))
     rows = rows_of(first)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        point_requests_load(spark, awkward, str(tmp_path))
+    assert rows_of(point_requests_load(spark, awkward, str(tmp_path))) != rows
     assert rows_of(first) == rows
 
 

@@ -43,7 +43,7 @@ def test_running_the_epoch_job_again_adds_nothing(spark, sample, tmp_path):
     assert rows_of(epoch_losses(spark, sample, str(tmp_path))) == first
 
 
-def test_only_new_epochs_are_appended(spark, tmp_path):
+def test_the_result_is_current_and_only_new_epochs_are_appended(spark, tmp_path):
     def log(n_epochs: int, loss: float):
         entries = [(epoch_no, 1, epoch_no, "val", 0, 8, loss, None) for epoch_no in range(n_epochs)]
         spark.createDataFrame(entries, LOSS_LOG).write.parquet(f"{tmp_path}/{n_epochs}/loss_log.parquet")
@@ -51,4 +51,6 @@ def test_only_new_epochs_are_appended(spark, tmp_path):
 
     log(2, 0.5)
     metrics = log(3, 0.25).select("training_id", "epoch_no", "val_loss")
-    assert rows_of(metrics) == [(1, 0, 0.5), (1, 1, 0.5), (1, 2, 0.25)]
+    assert rows_of(metrics) == [(1, 0, 0.25), (1, 1, 0.25), (1, 2, 0.25)]
+    stored = spark.read.parquet(f"{tmp_path}/out/metrics").select(*metrics.columns)
+    assert rows_of(stored) == [(1, 0, 0.5), (1, 1, 0.5), (1, 2, 0.25)]
