@@ -14,6 +14,7 @@ from fitloom.plans import (
     blackjack,
     board_networks,
     boards,
+    faces,
     hashing,
     landmarks,
     photos,
@@ -24,7 +25,6 @@ from fitloom.plans import (
     series,
     training,
 )
-from fitloom.sources.photos import read_photos
 from fitloom.streaming import jobs as streams
 
 SESSION_SETTINGS = {
@@ -39,6 +39,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every row id, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column operation costs milliseconds apiece.
     "spark.sql.dataFrameQueryContext.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -50,8 +55,10 @@ _JOB_MODULES = (
     training,
     series,
     landmarks,
+    faces,
     photos,
     plates,
+    plate_networks,
     blackjack,
     agents,
     boards,
@@ -59,8 +66,6 @@ _JOB_MODULES = (
     searches,
     streams,
 )
-# These take the photo files as a table instead of a session; the command line reads them from --photo-dir.
-_PHOTO_JOBS = (photos.export_crops, plate_networks.train_plate_networks, plate_networks.detect_plates)
 _OPTION_KINDS = {
     int: {"type": int},
     float: {"type": float},
@@ -83,13 +88,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description="Run one of the jobs and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*jobs().values(), *_PHOTO_JOBS):
+    for job in jobs().values():
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("--result", help="save the result as a new Parquet table here instead of showing it")
-        if job in _PHOTO_JOBS:
-            command.add_argument("--photo-dir", required=True, help="the folder to which photo paths are relative")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation in _OPTION_KINDS:
                 required = parameter.default is parameter.empty
@@ -107,10 +110,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = vars(_parser().parse_args(argv))
     job, result_path = settings.pop("job"), settings.pop("result")
     spark = SparkSession.builder.appName(job.__name__).config(map=SESSION_SETTINGS).getOrCreate()
-    if job in _PHOTO_JOBS:
-        result = job(read_photos(spark, settings.pop("photo_dir")), **settings)
-    else:
-        result = job(spark, **settings)
+    result = job(spark, **settings)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -1,35 +1,28 @@
 """Jobs on photos: their listing ``image_files``, and the network inputs that are cut out of the files themselves.
 
-Photo files come as a table of ``file_path, content``. Spark works out which regions are wanted and brings them to their
-photo; the task only decodes and resamples. Scaling, cropping and straightening are all the same operation, a
-perspective map from four corners to an upright rectangle.
+Spark brings the annotations to their photos and works out every crop's geometry; a task only decodes and resamples.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from uuid import uuid4
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import all_finite
-from fitloom.operators.skew import broadcast_if_small
-from fitloom.plans.landmarks import CROP_SIZE, N_PIXEL_ENTRIES, crop_geometry
-from fitloom.plans.plates import clip_negative, order_corners, parse_marks
-from fitloom.sources.photos import decode_photo, encode_photo
-from fitloom.sources.schemas import IMAGE_FILES, PLATE_DETECTIONS, PLATE_MARKS
-from fitloom.storage import ensure_checkpoint_dir
+from fitloom.functions.pictures import block_means, edit, encode_png, render
+from fitloom.operators.skew import spread_small_scan
+from fitloom.plans.faces import crop, scale
+from fitloom.plans.landmarks import N_PIXEL_ENTRIES
+from fitloom.plans.plates import crop_size, order_corners, parse_marks
+from fitloom.sources.photos import read_photos, with_sizes
+from fitloom.sources.schemas import IMAGE_FILES, PHOTO_FILES, PLATE_DETECTIONS, PLATE_MARKS
+from fitloom.storage import ensure_checkpoint_dir, next_version
 
 THUMBNAIL_SIDE = 8
 STORED_CHANNELS = ("blue", "green", "red")
 PLATE_WIDTH, PLATE_HEIGHT = 320, 64
-UNIT_SQUARE = np.array([(0, 0), (1, 0), (1, 1), (0, 1)], dtype=float)
-# Up to this many annotations go to their photos, so that the photos need not be shuffled.
-MAX_BROADCAST_RECORDS = 20_000
-
-_QUAD_TYPE = "array<struct<x: double, y: double>>"
-_MAX_OVERSAMPLING = 2
 
 
 def normalize_channels(df: DataFrame, names: Iterable[str], mean: float = 0.5, std: float = 0.5) -> DataFrame:
@@ -118,104 +111,70 @@ def photo_prefix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return prefixes.join(matches, "prefix", "left").fillna({"n_matches": 0})
 
 
-def perspective(corners: np.ndarray) -> np.ndarray:
-    """The 3 × 3 map that takes the unit square to four corners, given clockwise from the top left."""
-    source = np.column_stack([UNIT_SQUARE, np.ones(4)])
-    equations = np.column_stack([np.kron(np.eye(2), source), -np.tile(UNIT_SQUARE, (2, 1)) * corners.T.reshape(8, 1)])
-    return np.append(np.linalg.lstsq(equations, corners.T.ravel())[0], 1).reshape(3, 3)
-
-
-def resample(photo: np.ndarray, corners: np.ndarray, width: int, height: int) -> np.ndarray:
-    """The region within ``corners`` as an upright image: bilinear, averaged when shrinking, edges repeated."""
-    factor = int(np.clip(np.hypot(*(corners[1] - corners[0])) / width, 1, _MAX_OVERSAMPLING))
-    across, down = (((np.arange(side * factor) + 0.5) / (side * factor)).astype(np.float32) for side in (width, height))
-    x, y, scale = (a * across + b * down[:, None] + c for a, b, c in perspective(corners).astype(np.float32))
-    scale = np.maximum(scale, 1e-6)
-
-    def neighbours(position: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        position = np.clip(position / scale - 0.5, 0, size - 1)
-        before = np.floor(position)
-        return before.astype(np.intp), np.ceil(position).astype(np.intp), (position - before)[..., None]
+def plate_crops(plates: DataFrame) -> DataFrame:
+    """For rows with an ``outline`` and its photo's size, the ``edits`` of two crops of ``kind`` 'box' and 'quad'.
 
-    n_rows, n_cols, n_channels = photo.shape
-    (left, right, x_share), (top, bottom, y_share) = neighbours(x, n_cols), neighbours(y, n_rows)
-    flat = photo.reshape(-1, n_channels)
-    upper, lower = (
-        flat.take(start + left, axis=0) * (1 - x_share) + flat.take(start + right, axis=0) * x_share
-        for start in (top * n_cols, bottom * n_cols)
+    The bounding box is cut out and the ordered corners are straightened, both at their own size, and then averaged to
+    320 by 64 pixels, so that shrinking skips no pixel. Corners beyond the photo are moved onto its edge.
+    """
+    limits = {"x": F.col("width"), "y": F.col("height")}
+    inside = F.transform(
+        "outline", lambda p: F.struct(*(F.least(F.greatest(p[axis], F.lit(0)), limits[axis]).alias(axis) for axis in "xy"))
     )
-    fine = upper + (lower - upper) * y_share
-    total = sum(fine[i::factor, j::factor] for i in range(factor) for j in range(factor))
-    return np.rint(total / factor**2).astype(np.uint8)
-
-
-def _rectangle(left: Column, top: Column, right: Column, bottom: Column) -> Column:
-    """Four corners, clockwise from the top left."""
-    corners = ((left, top), (right, top), (right, bottom), (left, bottom))
-    return F.array(*(F.struct(x.alias("x"), y.alias("y")) for x, y in corners)).cast(_QUAD_TYPE)
-
-
-def face_regions(images: DataFrame) -> DataFrame:
-    """The central square of every listed photo of known size, exactly where the landmark jobs put it."""
-    margin_x, margin_y, span = F.col("margin_x"), F.col("margin_y"), F.col("pixel_span")
-    square = _rectangle(margin_x * span, margin_y * span, (margin_x + CROP_SIZE) * span, (margin_y + CROP_SIZE) * span)
-    regions = crop_geometry(images).select("file_path", F.lit("face").alias("kind"), square.alias("quad"))
-    return regions.withColumns({"width": F.lit(CROP_SIZE), "height": F.lit(CROP_SIZE)})
-
-
-def plate_regions(plates: DataFrame) -> DataFrame:
-    """Two regions per annotated plate: its bounding box, and its outline to be straightened."""
-    xs, ys = F.col("outline.x"), F.col("outline.y")
-    box = _rectangle(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
-    quads = F.create_map(F.lit("box"), box, F.lit("straightened"), order_corners(F.col("outline")).cast(_QUAD_TYPE))
+    (left, right), (top, bottom) = ((F.array_min(f"outline.{axis}"), F.array_max(f"outline.{axis}")) for axis in "xy")
+    box = [F.struct(x.alias("x"), y.alias("y")) for x, y in ((left, top), (right, top), (right, bottom), (left, bottom))]
+    shapes = F.create_map(F.lit("box"), F.array(*box), F.lit("quad"), order_corners(F.col("outline")))
+
+    # The perspective map from the unit square to four corners (Heckbert, 1989); affine if they lie in a line.
+    (x0, x1, x2, x3), (y0, y1, y2, y3) = ([F.col("quad")[i][axis].cast("double") for i in range(4)] for axis in "xy")
+    skew_x, skew_y, area = x0 - x1 + x2 - x3, y0 - y1 + y2 - y3, (x1 - x2) * (y3 - y2) - (x3 - x2) * (y1 - y2)
+    tilts = {
+        "_g": F.coalesce(F.try_divide(skew_x * (y3 - y2) - (x3 - x2) * skew_y, area), F.lit(0.0)),
+        "_h": F.coalesce(F.try_divide((x1 - x2) * skew_y - skew_x * (y1 - y2), area), F.lit(0.0)),
+    }
+    g, h = map(F.col, tilts)
+    unit_map = [(x1 - x0 + g * x1, x3 - x0 + h * x3, x0), (y1 - y0 + g * y1, y3 - y0 + h * y3, y0), (g, h, 1)]
+    width, height = F.greatest("crop_width", F.lit(1)), F.greatest("crop_height", F.lit(1))
+    straighten = edit([(across / width, down / height, origin) for across, down, origin in unit_map], width, height)
+    size = {"width": F.lit(PLATE_WIDTH), "height": F.lit(PLATE_HEIGHT)}
+    resize = edit([(width / PLATE_WIDTH, 0, 0), (0, height / PLATE_HEIGHT, 0)], **size, averaged=True)
     return (
-        plates.withColumn("outline", clip_negative("outline"))
-        .select("*", F.explode(quads).alias("kind", "quad"))
-        .withColumns({"width": F.lit(PLATE_WIDTH), "height": F.lit(PLATE_HEIGHT)})
-        .drop("outline")
+        plates.withColumn("outline", inside)
+        .select("*", F.explode(shapes).alias("kind", "quad"))
+        .select("*", *crop_size(F.col("quad")))
+        .withColumns(tilts)
+        .withColumns({"edits": F.array(straighten, resize), **size})
+        .drop("quad", "crop_width", "crop_height", *tilts)
     )
 
 
-def cut_crops(photos: DataFrame, regions: DataFrame) -> DataFrame:
-    """Each region whose photo is among ``photos``, with its pixels as ``content``; null if the photo is damaged.
-
-    The regions of one annotation record travel together, so a photo is decoded once for all of them.
-    """
-
-    def encoded_crop(photo: np.ndarray, region: dict) -> bytes:
-        corners = np.array([(corner["x"], corner["y"]) for corner in region["quad"]])
-        return encode_photo(resample(photo, corners, region["width"], region["height"]))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content, listed in zip(batch["content"], batch["regions"]):
-                photo = decode_photo(content.as_py())
-                crops = [None if photo is None else encoded_crop(photo, region) for region in listed.as_py()]
-                rows = pa.RecordBatch.from_struct_array(listed.values).drop_columns("quad")
-                yield rows.append_column("content", pa.array(crops, pa.binary()))
-
-    together = [name for name in ("file_path", "mark_id") if name in regions.columns]
-    per_record = regions.groupBy(*together).agg(F.collect_list(F.struct(*regions.columns)).alias("regions"))
-    wanted, _ = broadcast_if_small(per_record, MAX_BROADCAST_RECORDS)
-    joined = photos.join(wanted, "file_path").select("content", "regions")
-    return joined.mapInArrow(cut, f"{regions.drop('quad').schema.toDDL()}, content binary")
-
-
-def export_crops(photos: DataFrame, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the network inputs: 128-pixel central face crops, and 320 by 64 box and straightened plate crops.
+def photo_crop_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, photo_dir: str | None = None
+) -> DataFrame:
+    """Write the network inputs as PNG: 128-pixel central face crops, and 320 by 64 box and straightened plate crops.
 
-    Returns what was written; ``byte_size`` is null where the photo could not be decoded.
+    The photos are the stored ones, or the files under ``photo_dir``. Returns each crop's ``block_means``, the mean
+    red, green and blue of every 16 by 16 pixels, row by row. They are null where the photo is unreadable.
     """
-    spark = photos.sparkSession
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/crops-{uuid4().hex}"
-    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/crops-{uuid4().hex}")
     marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
-
-    faces = face_regions(images.where(F.col("file_path").startswith("faces/")))
-    plates = plate_regions(parse_marks(marks).select("mark_id", "file_path", F.inline("plates")))
-    crops = cut_crops(photos, plates.unionByName(faces, allowMissingColumns=True))
-    crops.write.partitionBy("kind").parquet(f"{out_dir}/crops")
-
-    saved = spark.read.schema(crops.schema).parquet(f"{out_dir}/crops")
-    byte_size = F.length("content").alias("byte_size")
-    return saved.select("file_path", "kind", "mark_id", "plate_no", "width", "height", byte_size)
+    if photo_dir:
+        photos = read_photos(spark, photo_dir)
+    else:
+        photos = spark.read.schema(PHOTO_FILES).parquet(f"{data_dir}/photo_files.parquet")
+        photos = spread_small_scan(photos, "file_path")
+
+    def file_and_means(pixels: np.ndarray) -> dict:
+        return {"content": encode_png(pixels), "block_means": block_means(pixels).ravel()}
+
+    is_face = F.col("file_path").startswith("faces/")
+    faces = with_sizes(photos.where(is_face)).transform(scale).transform(crop).withColumn("kind", F.lit("face"))
+    plates = with_sizes(photos.where(~is_face)).join(parse_marks(marks), "file_path").select("*", F.inline("plates"))
+    crops = (
+        plate_crops(plates)
+        .unionByName(faces, allowMissingColumns=True)
+        .withColumn("crop", render("content binary, block_means array<double>", file_and_means))
+        .select("file_path", "mark_id", "plate_no", "width", "height", "crop.*", "kind")
+    )
+    crops.write.partitionBy("kind").parquet(f"{run_dir}/crops")
+    return spark.read.schema(crops.schema).parquet(f"{run_dir}/crops").drop("content")

@@ -1,245 +1,351 @@
-"""Training a plate detector and a text network on car photos, and running any two such models over them.
+"""Running and fine-tuning the saved plate detector and text network on the car photos in ``photo_files``.
 
-Photos come as a table of ``file_path, content``. The baseline models are what can be trained exactly in one pass
-without a deep learning framework: one convolution that marks plate pixels, and one hidden layer of random rectifiers
-that reads evenly spaced characters. They suit plates that stand out from their background, not street scenes; larger
-networks plug into ``detect_and_read``.
+Both networks have one hidden layer of rectifiers. The detector scores every cell of 2 by 2 pixels from the 3 by 3 cells
+around it. The text network reads a crop as 16 rows of 80 grey values, and scores each of 20 steps from 12 columns.
+
+Tasks only apply a network to a picture. Joining marked cells into plates, their boxes and corners, the crops' geometry
+and the sums of the gradients are Spark's work. Every cell and every crop takes part.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from fitloom.operators.least_squares import METRICS_SCHEMA, Schedule, load_checkpoint, train_linear_layer
+from fitloom.functions.arrays import all_finite, sum_batches
+from fitloom.functions.pictures import block_means, decode_png, render
+from fitloom.operators.components import connected_components
 from fitloom.operators.ordering import positional_split
-from fitloom.operators.skew import broadcast_if_small
-from fitloom.plans.photos import (
-    MAX_BROADCAST_RECORDS,
-    PLATE_HEIGHT,
-    PLATE_WIDTH,
-    UNIT_SQUARE,
-    cut_crops,
-    plate_regions,
-    resample,
-)
+from fitloom.operators.skew import spread_small_scan
+from fitloom.plans.photos import plate_crops
 from fitloom.plans.plates import N_STEPS, PLATE_LABEL, detector_targets, encode_text, parse_marks, read_alphabet
-from fitloom.sources.photos import decode_photo
-from fitloom.sources.schemas import IMAGE_FILES, PLATE_MARKS
-from fitloom.storage import ensure_checkpoint_dir, matching_paths
-
-# From a photo to its plates, each a score and the x, y positions that it covers.
-Detector = Callable[[np.ndarray], list[tuple[float, np.ndarray]]]
-# From a plate crop to a matrix of logits, a row per step.
-Reader = Callable[[np.ndarray], np.ndarray]
-
-_STRIDE, _PATCH = 2, 3
-_MIN_PLATE_CELLS = 20
-_EXAMPLES_PER_CLASS = 128
-_GLYPH_ROWS, _GLYPH_COLS, _N_HIDDEN = 16, 10, 384
-_TRAINING_SHIFTS = ((0, 0), (-1, -4), (1, 4))
-_MAX_CHARS = N_STEPS // 2
-_DETECTIONS = """
-    file_path string, det_no int, x_min float, y_min float, x_max float, y_max float, score double,
-    corners array<array<int>>, logits_box array<array<float>>, logits_quad array<array<float>>"""
-
-
-def _grey(pixels: np.ndarray) -> np.ndarray:
-    return pixels.sum(axis=2, dtype=np.float32) / (255 * pixels.shape[2])
-
-
-def _patches(pixels: np.ndarray) -> np.ndarray:
-    """The grey neighbourhood of every pixel."""
-    return sliding_window_view(np.pad(_grey(pixels), _PATCH // 2, "edge"), (_PATCH, _PATCH))
-
-
-def _blobs(cells: np.ndarray) -> Iterator[np.ndarray]:
-    """Split marked x, y cells wherever a whole row or column between them is unmarked."""
-    for axis in (0, 1):
-        cells = cells[np.argsort(cells[:, axis], kind="stable")]
-        parts = np.split(cells, np.flatnonzero(np.diff(cells[:, axis]) > 1) + 1)
-        if len(parts) > 1:
-            yield from (blob for part in parts for blob in _blobs(part))
-            return
-    if len(cells) >= _MIN_PLATE_CELLS:
-        yield cells
-
-
-def baseline_detector(weights: np.ndarray, bias: np.ndarray) -> Detector:
-    """Finds blobs whose response exceeds a half on a thinned photo, then outlines each at full resolution."""
-    kernel = weights.reshape(_PATCH, _PATCH).astype(np.float32)
-
-    def marked(pixels: np.ndarray) -> tuple[float, np.ndarray]:
-        patches = _patches(pixels)
-        response = np.full(patches.shape[:2], bias.item(), np.float32)
-        for (row, col), weight in np.ndenumerate(kernel):
-            response += weight * patches[..., row, col]
-        rows, cols = np.divmod(np.flatnonzero(response > 0.5), response.shape[1])
-        return min(float(response.max()), 1.0), np.column_stack([cols, rows])
-
-    def detect(photo: np.ndarray) -> list[tuple[float, np.ndarray]]:
-        plates = []
-        for blob in _blobs(marked(photo[::_STRIDE, ::_STRIDE])[1]):
-            start, stop = np.maximum(blob.min(axis=0) - 1, 0) * _STRIDE, (blob.max(axis=0) + 2) * _STRIDE
-            score, pixels = marked(photo[start[1] : stop[1], start[0] : stop[0]])
-            if len(pixels):
-                plates.append((score, (pixels[:, None] + start + UNIT_SQUARE).reshape(-1, 2)))
-        return plates
-
-    return detect
-
-
-def _detector_examples(targets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Per photo, equally many cells drawn from its masks and from anywhere, since plates cover a tiny share of it."""
-    inputs, labels = [np.empty((0, _PATCH, _PATCH))], [np.empty(0)]
-    for target in targets.to_pylist():
-        if (photo := decode_photo(target["content"])) is None:
-            continue
-        mask = np.zeros(photo.shape[:2], bool)
-        for run in target["runs"]:
-            mask[run["y"] : run["y"] + 1, run["x_from"] : run["x_to"]] = True
-        photo, mask = photo[::_STRIDE, ::_STRIDE], mask[::_STRIDE, ::_STRIDE]
-        rng = np.random.default_rng(abs(target["mark_id"]))
-        inside = rng.permutation(np.flatnonzero(mask))[:_EXAMPLES_PER_CLASS]
-        cells = np.divmod(np.r_[inside, rng.integers(mask.size, size=_EXAMPLES_PER_CLASS)], mask.shape[1])
-        inputs.append(_patches(photo)[cells])
-        labels.append(mask[cells])
-    return np.concatenate(inputs).reshape(-1, _PATCH**2), np.concatenate(labels)[:, None]
-
-
-def _bands(crop: np.ndarray) -> np.ndarray:
-    """The crop as a few grey rows of full width, with its contrast normalised."""
-    bands = _grey(crop).reshape(_GLYPH_ROWS, -1, PLATE_WIDTH).mean(axis=1)
-    return (bands - bands.mean()) / (bands.std() + 1e-3)
-
-
-def _hidden_layer() -> np.ndarray:
-    """Fixed random weights. The legacy generator is used because its stream never changes between numpy versions."""
-    n_inputs = _GLYPH_ROWS * _GLYPH_COLS
-    return np.random.RandomState(0).normal(0, 1 / np.sqrt(n_inputs), (n_inputs, _N_HIDDEN))
-
-
-def _glyphs(bands: np.ndarray, n_chars: int, hidden_layer: np.ndarray) -> np.ndarray:
-    """The hidden layer's response to each of ``n_chars`` equally wide characters."""
-    edges = np.linspace(0, PLATE_WIDTH, n_chars * _GLYPH_COLS + 1).astype(int)
-    coarse = np.add.reduceat(bands, edges[:-1], axis=1) / np.diff(edges)
-    return np.maximum(coarse.T.reshape(n_chars, -1) @ hidden_layer, 0)
-
-
-def baseline_reader(weights: np.ndarray, bias: np.ndarray) -> Reader:
-    """Tries every text length and keeps the one it is surest of. The steps between the characters are blank."""
-    hidden_layer = _hidden_layer()
-
-    def read(crop: np.ndarray) -> np.ndarray:
-        bands = _bands(crop)
-        tries = (_glyphs(bands, n_chars, hidden_layer) @ weights + bias for n_chars in range(1, _MAX_CHARS + 1))
-        scores = max(tries, key=lambda tried: (2 * tried.max(axis=1) - np.square(tried).sum(axis=1)).mean())
-        logits = np.eye(len(bias))[[0] * N_STEPS]
-        logits[((np.arange(len(scores)) + 0.5) * N_STEPS / len(scores)).astype(int)] = scores
-        return logits
-
-    return read
-
-
-def _reader_examples(crops: pa.RecordBatch, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every crop is also shown slightly shifted, since a detected outline is never exactly the annotated one."""
-    hidden_layer, inputs, labels = _hidden_layer(), [], []
-    for crop in crops.to_pylist():
-        bands = _bands(decode_photo(crop["content"]))
-        for shift in _TRAINING_SHIFTS:
-            inputs.append(_glyphs(np.roll(bands, shift, axis=(0, 1)), len(crop["seq"]), hidden_layer))
-            labels += crop["seq"]
-    return np.vstack(inputs), np.eye(n_classes)[labels]
-
-
-def train_plate_networks(
-    photos: DataFrame,
-    data_dir: str,
-    model_dir: str,
-    epochs: int = Schedule.epochs,
-    learning_rate: float = Schedule.learning_rate,
-    alphabet_file: str | None = None,
-) -> DataFrame:
-    """Train the baseline detector and reader on the annotated photos, split 80/20 by record, and save the best of each.
+from fitloom.sources.photos import with_sizes
+from fitloom.sources.schemas import PHOTO_FILES, PLATE_MARKS, PLATE_WEIGHTS
+from fitloom.storage import ensure_checkpoint_dir, next_version
+
+CAR_FOLDER = "plates/"
+# The inputs, hidden units and outputs of each network. A checkpoint may have another number of hidden units.
+LAYER_SIZES = {"detector": (27, 4, 1), "text": (192, 96, 23)}
+METRICS_SCHEMA = "network string, epoch_no int, n_trained bigint, train_loss double, val_loss double, is_saved boolean"
+_CELL_SIDE, _GREY_SIDE = 2, 4
+_CELL_ROWS_AT_ONCE = 32
+# From the centre of the outermost marked cell to the edge of a plate, and from an extreme point to its corner.
+_BORDER_PIXELS, _MAX_CORNER_SHIFT = 1.5, 8
+_DAMPING = 1e-2
+
+
+@dataclass(frozen=True)
+class Network:
+    """Two matrices with a row per input and a last row for the bias. ``model_id`` is None if it was never trained."""
+
+    model_id: int | None
+    hidden: np.ndarray
+    output: np.ndarray
+
+    def features(self, inputs: np.ndarray) -> np.ndarray:
+        """The hidden layer, followed by the constant 1."""
+        features = np.ones((len(inputs), len(self.output)))
+        np.maximum(inputs @ self.hidden[:-1] + self.hidden[-1], 0, out=features[:, :-1])
+        return features
+
+
+def newest_network(checkpoints: DataFrame, name: str) -> Network:
+    """The newest checkpoint whose weights are complete and finite, or else a random network that marks nothing."""
+    n_inputs, default_hidden, n_outputs = LAYER_SIZES[name]
+    n_hidden = F.array_size("hidden_bias")
+    is_usable = (
+        all_finite(F.col("hidden_weights"), n_hidden * n_inputs)
+        & all_finite(F.col("hidden_bias"), n_hidden)
+        & all_finite(F.col("output_weights"), n_outputs * n_hidden)
+        & all_finite(F.col("output_bias"), n_outputs)
+    )
+    saved = checkpoints.where((F.col("network") == name) & is_usable).orderBy(F.desc("model_id")).first()
+    if saved is None:
+        hidden = np.random.default_rng(0).normal(0, n_inputs**-0.5, (n_inputs + 1, default_hidden))
+        return Network(None, hidden, np.zeros((default_hidden + 1, n_outputs)))
+    hidden = np.vstack([np.reshape(saved.hidden_weights, (-1, n_inputs)).T, saved.hidden_bias])
+    output = np.vstack([np.reshape(saved.output_weights, (n_outputs, -1)).T, saved.output_bias])
+    return Network(saved.model_id, hidden, output)
+
+
+def cell_features(detector: Network, photo: np.ndarray) -> np.ndarray:
+    """The detector's features by row and column of cells."""
+    cells = np.pad(block_means(photo, _CELL_SIDE) / 255, ((1, 1), (1, 1), (0, 0)))
+    features = np.empty((len(cells) - 2, cells.shape[1] - 2, len(detector.output)))
+    for top in range(0, len(features) if features.size else 0, _CELL_ROWS_AT_ONCE):
+        windows = sliding_window_view(cells[top : top + _CELL_ROWS_AT_ONCE + 2], (3, 3, 3))
+        band = detector.features(windows.reshape(-1, len(detector.hidden) - 1))
+        features[top : top + _CELL_ROWS_AT_ONCE] = band.reshape(-1, *features.shape[1:])
+    return features
+
+
+def step_features(reader: Network, crop: np.ndarray) -> np.ndarray:
+    """The text network's features by step."""
+    grey = np.pad(block_means(crop, _GREY_SIDE).mean(axis=2) / 255, ((0, 0), (4, 4)))
+    return reader.features(sliding_window_view(grey, (len(grey), 12))[0, ::4].reshape(N_STEPS, -1))
+
 
-    The reader learns from the straightened crops whose text fits the alphabet and the steps. Returns both networks'
-    training and validation loss per epoch.
+def detect_plates(photos: DataFrame, detector: Network) -> DataFrame:
+    """Every patch of touching cells with a probability above a half: its box, mean ``score`` and ``outline``.
+
+    Small and faint patches are kept, with their ``n_cells``, for the jobs that apply thresholds.
     """
-    spark, schedule = photos.sparkSession, Schedule(epochs, learning_rate)
-    alphabet = read_alphabet(spark, alphabet_file)
-    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
-    images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
-    records, split_name = parse_marks(marks), positional_split(marks, "mark_id").alias("split_name")
-
-    masks = detector_targets(records, images).select("file_path", "mark_id", F.flatten("masks").alias("runs"))
-    masks, _ = broadcast_if_small(masks, MAX_BROADCAST_RECORDS)
-    masked_photos = photos.join(masks, "file_path").select(split_name, "mark_id", "content", "runs")
-    train_linear_layer(masked_photos, _detector_examples, _PATCH**2, 1, f"{model_dir}/detector", schedule)
-
-    legible_plates = (
-        records.select("mark_id", "file_path", F.inline("plates"))
-        .withColumn("seq", encode_text("text", alphabet))
-        .where((F.array_min("seq") > 0) & (F.array_size("seq") <= _MAX_CHARS))
+
+    def marked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["file_path"], batch["content"]):
+                if (photo := decode_png(content.as_py())) is not None:
+                    logits = cell_features(detector, photo) @ detector.output[:, 0]
+                    rows, ends = np.diff(logits > 0, prepend=False, append=False).nonzero()
+                    lengths = ends[1::2] - ends[::2]
+                    sums = np.add.reduceat(1 / (1 + np.exp(-logits[logits > 0])), lengths.cumsum() - lengths)
+                    columns = [pa.repeat(path, len(sums)), rows[::2], ends[::2], ends[1::2], sums]
+                    yield pa.record_batch(columns, ["file_path", "row", "start", "stop", "probability_sum"])
+
+    ensure_checkpoint_dir(photos.sparkSession)
+    runs = (
+        photos.select("file_path", "content")
+        .mapInArrow(marked_runs, "file_path string, row bigint, start bigint, stop bigint, probability_sum double")
+        .withColumn("node", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    crops = (
-        cut_crops(photos, plate_regions(legible_plates).where(F.col("kind") == "straightened"))
-        .where(F.col("content").isNotNull())
-        .select(split_name, "content", "seq")
+    # Of two runs that overlap in adjacent rows, one starts above or below a cell of the other.
+    cells = runs.select("file_path", "row", F.explode(F.sequence("start", F.col("stop") - 1)).alias("start"), "node")
+    facing_rows = F.explode(F.array(F.col("row") - 1, F.col("row") + 1)).alias("row")
+    starts = runs.select("file_path", facing_rows, "start", F.col("node").alias("parent"))
+    patches = connected_components(cells.join(starts, ["file_path", "row", "start"]))
+
+    left, right = (F.col(end) * _CELL_SIDE for end in ("start", "stop"))
+    top, bottom = F.col("row") * _CELL_SIDE, (F.col("row") + 1) * _CELL_SIDE
+    corners = [
+        F.max(F.struct(reach.alias("reach"), x.alias("x"), y.alias("y"))).dropFields("reach")
+        for reach, x, y in (
+            (-left - top, left, top),
+            (right - top, right, top),
+            (right + bottom, right, bottom),
+            (bottom - left, left, bottom),
+        )
+    ]
+    n_cells = F.sum(F.col("stop") - F.col("start"))
+    members = runs.join(patches, "node", "left").withColumn("patch", F.coalesce("root", "node"))
+    found = members.groupBy("file_path", "patch").agg(
+        F.xxhash64("file_path", F.min(F.struct("row", "start"))).alias("det_id"),
+        F.min(left).cast("float").alias("x_min"),
+        F.min(top).cast("float").alias("y_min"),
+        F.max(right).cast("float").alias("x_max"),
+        F.max(bottom).cast("float").alias("y_max"),
+        F.lit(PLATE_LABEL).alias("label_no"),
+        F.round(F.sum("probability_sum") / n_cells, 9).alias("score"),
+        n_cells.alias("n_cells"),
+        F.array(*corners).alias("extremes"),
     )
-    n_classes = len(alphabet) + 1
-    reader_examples = partial(_reader_examples, n_classes=n_classes)
-    train_linear_layer(crops, reader_examples, _N_HIDDEN, n_classes, f"{model_dir}/reader", schedule)
-
-    detector_log, reader_log = (
-        spark.read.schema(METRICS_SCHEMA)
-        .parquet(*matching_paths(spark, f"{model_dir}/{network}/metrics"))
-        .select(F.lit(network).alias("network"), "*")
-        for network in ("detector", "reader")
+    return found.join(_fitted_outlines(members, found), "patch").drop("patch", "extremes")
+
+
+def _fitted_outlines(runs: DataFrame, patches: DataFrame) -> DataFrame:
+    """Each patch's ``outline``: where the lines meet that are fitted to its border between its four ``extremes``.
+
+    The detector rounds corners off, so the extremes alone cut into the text. An extreme stays where the lines are
+    undefined or meet far from it.
+    """
+    x, y = ((F.col(name) + 0.5) * _CELL_SIDE for name in ("column", "row"))
+    scans = [
+        F.struct(F.lit(axis).alias("axis"), along.alias("along"), across.alias("across"))
+        for axis, along, across in (("x", x, y), ("y", y, x))
+    ]
+    borders = (
+        runs.select("patch", "row", F.explode(F.sequence("start", F.col("stop") - 1)).alias("column"))
+        .select("patch", F.inline(F.array(*scans)))
+        .groupBy("patch", "axis", "along")
+        .agg((F.min("across") - _BORDER_PIXELS).alias("low"), (F.max("across") + _BORDER_PIXELS).alias("high"))
     )
-    return detector_log.unionByName(reader_log)
+    along, extremes = F.col("along"), F.col("extremes")
+
+    def side(axis: str, border: str, first: int, last: int) -> tuple[Column, Column]:
+        is_on_it = (F.col("axis") == axis) & (extremes[first][axis] < along) & (along < extremes[last][axis])
+        return F.regr_slope(border, F.when(is_on_it, along)), F.regr_intercept(border, F.when(is_on_it, along))
+
+    def corner(extreme: Column, level: tuple[Column, Column], upright: tuple[Column, Column]) -> Column:
+        x = F.round(F.try_divide(upright[0] * level[1] + upright[1], 1 - upright[0] * level[0]), 6)
+        y = F.round(level[0] * x + level[1], 6)
+        is_near = F.hypot(x - extreme["x"], y - extreme["y"]) <= _MAX_CORNER_SHIFT
+        return F.when(is_near, F.struct(x.alias("x"), y.alias("y"))).otherwise(extreme)
+
+    top, bottom = side("x", "low", 0, 1), side("x", "high", 3, 2)
+    left, right = side("y", "low", 0, 3), side("y", "high", 1, 2)
+    meetings = ((top, left), (top, right), (bottom, right), (bottom, left))
+    outline = F.array(*(corner(extremes[place], *sides) for place, sides in enumerate(meetings)))
+    fitted = borders.join(patches.select("patch", extremes), "patch").groupBy("patch", extremes)
+    return fitted.agg(outline.alias("outline")).drop("extremes")
 
 
-def detect_and_read(
-    photos: DataFrame, load_detector: Callable[[], Detector], load_reader: Callable[[], Reader]
+def plate_network_inference(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, weights_dir: str | None = None
 ) -> DataFrame:
-    """The raw detections in ``photos``: box, score, four corners, and logits for the box and the straightened crop.
+    """Run the saved networks over all car photos, and write detections in the form that the plate jobs take.
 
-    Each photo is decoded once and never shuffled. The models are loaded once per task.
+    The checkpoints come from ``weights_dir``, such as a training run's folder, or from the data folder. Without a usable
+    detector there are no detections, and without a usable text network all logits are 0.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_DETECTIONS))
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/detections-{uuid4().hex}")
+    checkpoints = spark.read.schema(PLATE_WEIGHTS).parquet(f"{weights_dir or data_dir}/plate_weights.parquet")
+    files = spark.read.schema(PHOTO_FILES).parquet(f"{data_dir}/photo_files.parquet")
+    photos = spread_small_scan(files.where(F.col("file_path").startswith(CAR_FOLDER)), "file_path")
+    detector, reader = newest_network(checkpoints, "detector"), newest_network(checkpoints, "text")
+
+    found = detect_plates(photos, detector).checkpoint()
+    logits = render("array<array<float>>", lambda crop: (step_features(reader, crop) @ reader.output).tolist())
+    readings = (
+        plate_crops(with_sizes(photos).join(found.select("det_id", "file_path", "outline"), "file_path"))
+        .select("det_id", "kind", logits.alias("logits"))
+        .groupBy("det_id")
+        .pivot("kind", ["box", "quad"])
+        .agg(F.first("logits"))
+        .toDF("det_id", "logits_box", "logits_quad")
+    )
+    corners = F.transform("outline", lambda p: F.array(F.rint(p["x"]), F.rint(p["y"])).cast("array<int>"))
+    detections = found.withColumn("corners", corners).drop("outline").join(readings, "det_id")
+    detections.write.parquet(f"{run_dir}/plate_detections.parquet")
+    return spark.read.schema(detections.schema).parquet(f"{run_dir}/plate_detections.parquet")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        detect, read = load_detector(), load_reader()
-        for batch in batches:
-            found = []
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                photo = decode_photo(content.as_py())
-                for det_no, (score, covered) in enumerate([] if photo is None else detect(photo)):
-                    (left, top), (right, bottom) = covered.min(axis=0), covered.max(axis=0)
-                    box = np.array([(left, top), (right, top), (right, bottom), (left, bottom)])
-                    quad = covered[(covered @ [(1, -1, -1, 1), (1, 1, -1, -1)]).argmin(axis=0)]
-                    logits = [read(resample(photo, area, PLATE_WIDTH, PLATE_HEIGHT)).tolist() for area in (box, quad)]
-                    found.append((path, det_no, left, top, right, bottom, score, quad.astype(int).tolist(), *logits))
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
-
-    detections = photos.select("file_path", "content").mapInArrow(run, _DETECTIONS)
-    det_id = F.xxhash64("file_path", "det_no").alias("det_id")
-    return detections.select(det_id, "*", F.lit(PLATE_LABEL).alias("label_no")).drop("det_no")
-
-
-def detect_plates(photos: DataFrame, model_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the saved detector and reader over car photos and write detections that the plate jobs can take."""
-    spark = photos.sparkSession
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/detections-{uuid4().hex}"
-    load_detector = partial(baseline_detector, *load_checkpoint(spark, f"{model_dir}/detector"))
-    load_reader = partial(baseline_reader, *load_checkpoint(spark, f"{model_dir}/reader"))
-    detections = detect_and_read(photos, load_detector, load_reader)
-    detections.write.parquet(f"{out_dir}/detections")
-    return spark.read.schema(detections.schema).parquet(f"{out_dir}/detections")
+
+def ctc_posteriors(log_probabilities: np.ndarray, classes: list[int]) -> tuple[float, np.ndarray]:
+    """The log probability that the steps spell ``classes``, and each step's class probabilities given that they do.
+
+    This is the forward-backward algorithm of Graves et al. (2006), over the classes with blanks around each.
+    """
+
+    def paths_into(emitted: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        skip_cost = np.where(labels[2:] != labels[:-2], 0.0, -np.inf)
+        paths = np.full(emitted.shape, -np.inf)
+        paths[0, :2] = 0
+        for step in range(1, len(emitted)):
+            paths[step] = before = paths[step - 1] + emitted[step - 1]
+            paths[step, 1:] = np.logaddexp(paths[step, 1:], before[:-1])
+            paths[step, 2:] = np.logaddexp(paths[step, 2:], before[:-2] + skip_cost)
+        return paths
+
+    labels = np.zeros(2 * len(classes) + 1, int)
+    labels[1::2] = classes
+    emitted = log_probabilities[:, labels]
+    through = paths_into(emitted, labels) + emitted + np.flip(paths_into(np.flip(emitted), labels[::-1]))
+    total = np.logaddexp.reduce(through[0])
+    return total, np.exp(through - total) @ np.eye(log_probabilities.shape[1])[labels]
+
+
+# From a network and a row to its features, its summed loss, and the predicted and the target probabilities.
+_Fit = Callable[[Network, dict], tuple[np.ndarray, float, np.ndarray, np.ndarray]]
+
+
+def _detector_fit(detector: Network, row: dict) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+    """The cross-entropy of all cells of a photo against the share of their pixels that its plates cover."""
+    photo = decode_png(row["content"])
+    mask = np.zeros((*photo.shape[:2], 1), np.uint8)
+    for run in row["runs"]:
+        mask[run["y"], run["x_from"] : run["x_to"]] = 1
+    features = cell_features(detector, photo).reshape(-1, len(detector.output))
+    logits, targets = features @ detector.output, block_means(mask, _CELL_SIDE).reshape(-1, 1)
+    softplus = np.logaddexp(0, logits)
+    return features, (softplus - targets * logits).sum(), np.exp(logits - softplus), targets
+
+
+def _reader_fit(reader: Network, row: dict) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+    """The negative log probability of a crop's text."""
+    features = np.reshape(row["features"], (N_STEPS, -1))
+    logits = features @ reader.output
+    log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+    log_likelihood, targets = ctc_posteriors(log_probabilities, row["seq"])
+    return features, -log_likelihood, np.exp(log_probabilities), targets
+
+
+def fine_tune(rows: DataFrame, network: Network, fit: _Fit, epochs: int) -> tuple[Network, list[tuple]]:
+    """Refit the output layer on the 'train' rows. Returns the network with the lowest 'val' loss, and a log of epochs.
+
+    Epoch 0 measures the network as it is. Each epoch is one pass, in which Spark sums the losses, the gradient and the
+    curvature for a damped Newton step. A step that raises the training loss is taken back and shortened.
+    """
+    n_features = len(network.output)
+
+    def sums_of(batch: pa.RecordBatch) -> np.ndarray:
+        losses, moments = np.zeros((2, 2)), np.zeros((n_features, n_features + network.output.shape[1]))
+        for row in batch.to_struct_array():
+            features, loss, predicted, targets = fit(network, row.as_py())
+            is_val = row["split_name"].as_py() == "val"
+            losses[int(is_val)] += loss, len(features)
+            if not is_val:
+                uncertainty = (predicted * (1 - predicted)).max(axis=1, keepdims=True)
+                moments += features.T @ np.hstack([uncertainty * features, predicted - targets])
+        return np.r_[losses.ravel(), moments.ravel()]
+
+    best, best_epoch, lowest_loss, accepted_loss, log = network, 0, math.inf, math.inf, []
+    for epoch_no in range(epochs + 1):
+        sums = sum_batches(rows, sums_of)
+        if sums is None or sums[1] == 0:
+            break
+        train_total, n_trained, val_total, n_validated = sums[:4].tolist()
+        train_loss, val_loss = train_total / n_trained, val_total / n_validated if n_validated else None
+        log.append((epoch_no, int(n_trained), train_loss, val_loss))
+        if (deciding_loss := train_loss if val_loss is None else val_loss) < lowest_loss:
+            best, best_epoch, lowest_loss = network, epoch_no, deciding_loss
+        if train_loss < accepted_loss:
+            curvature, gradient = np.hsplit(sums[4:].reshape(n_features, -1), [n_features])
+            accepted, accepted_loss = network.output, train_loss
+            step = np.linalg.solve(curvature + np.diag(_DAMPING * curvature.diagonal() + 1), gradient)
+        else:
+            step = step / 4
+        network = replace(network, output=accepted - step)
+    return best, [(*entry, entry[0] == best_epoch) for entry in log]
+
+
+def plate_network_training(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 3) -> DataFrame:
+    """Fine-tune the detector and the text network on the annotated photos, split 80/20 by record, and save the best.
+
+    The text network learns from box crops and straightened crops alike. Plates whose text it cannot spell are listed
+    in 'texts_left_out'. The run's folder serves as ``weights_dir`` for the inference. Returns the losses of every
+    epoch, per cell and per step.
+    """
+    shared_dir = ensure_checkpoint_dir(spark)
+    run_dir = next_version(spark, out_dir or f"{shared_dir}/plate-training-{uuid4().hex}")
+    checkpoints = spark.read.schema(PLATE_WEIGHTS).parquet(f"{data_dir}/plate_weights.parquet")
+    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    files = spark.read.schema(PHOTO_FILES).parquet(f"{data_dir}/photo_files.parquet")
+    photos = with_sizes(spread_small_scan(files.where(F.col("file_path").startswith(CAR_FOLDER)), "file_path"))
+    networks = {name: newest_network(checkpoints, name) for name in LAYER_SIZES}
+
+    # The number of partitions is given, or adaptive execution would merge rows that are small but costly to decode.
+    annotated = (
+        detector_targets(parse_marks(marks), photos, "content", "plates")
+        .withColumn("split_name", positional_split(marks, "mark_id"))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "mark_id")
+        .checkpoint()
+    )
+    plates = annotated.select("*", F.inline("plates")).withColumn("seq", encode_text("text", read_alphabet(spark)))
+    n_repeats = F.regexp_count("text", F.lit(r"(.)(?=\1)"))
+    reason = (
+        F.when(F.col("text").isNull(), "no_text")
+        .when(F.array_contains("seq", 0), "outside_alphabet")
+        .when(F.length("text") + n_repeats > N_STEPS, "too_long")
+    )
+    plates.select("mark_id", "plate_no", reason.alias("reason")).dropna().write.parquet(f"{run_dir}/texts_left_out")
+    features = render("array<double>", lambda crop: step_features(networks["text"], crop).ravel())
+    crops = plate_crops(plates.where(reason.isNull())).select("split_name", "seq", features.alias("features"))
+    examples = {
+        "detector": (annotated.select("split_name", "content", F.flatten("masks").alias("runs")), _detector_fit),
+        "text": (crops.checkpoint(), _reader_fit),
+    }
+
+    saved, log, last_id = [], [], checkpoints.agg(F.max("model_id")).first()[0] or 0
+    for model_id, (name, (rows, fit)) in enumerate(examples.items(), last_id + 1):
+        best, epoch_log = fine_tune(rows, networks[name], fit, epochs)
+        layers = (best.hidden[:-1].T, best.hidden[-1], best.output[:-1].T, best.output[-1])
+        saved.append((model_id, name, *(layer.ravel().tolist() for layer in layers)))
+        log += [(name, *entry) for entry in epoch_log]
+    spark.createDataFrame(saved, PLATE_WEIGHTS).coalesce(1).write.parquet(f"{run_dir}/plate_weights.parquet")
+    spark.createDataFrame(log, METRICS_SCHEMA).coalesce(1).write.parquet(f"{run_dir}/metrics")
+    return spark.read.schema(METRICS_SCHEMA).parquet(f"{run_dir}/metrics")

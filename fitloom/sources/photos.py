@@ -1,49 +1,28 @@
-"""Photo files as tables of ``file_path, content``, and their pixels inside tasks."""
+"""Photo files as tables of ``file_path`` and ``content``."""
 
-import io
-import re
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.pictures import png_scanlines
 from fitloom.storage import matching_paths
 
-_ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
-_NETPBM_HEADER = re.compile(rb"P([56])\s+([1-9]\d*)\s+([1-9]\d*)\s+255\s")
-
 
-def read_photos(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder``, with its path relative to that folder as the tables write it."""
+def read_photos(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Every file under ``folder``, named by ``prefix`` and its path relative to that folder."""
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     (root,) = matching_paths(spark, folder)
-    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"), "content")
-
-
-def encode_photo(pixels: np.ndarray) -> bytes:
-    """Height × width × channels of bytes as a Zstandard-compressed PGM or PPM file, which loses nothing."""
-    height, width, n_channels = pixels.shape
-    header = f"P{5 if n_channels == 1 else 6}\n{width} {height}\n255\n".encode()
-    return pa.compress(header + pixels.tobytes(), "zstd", asbytes=True)
-
-
-def decode_photo(content: bytes) -> np.ndarray | None:
-    """Height × width × channels of bytes, or None for a damaged file. Formats other than PGM and PPM need Pillow."""
-    try:
-        if content.startswith(_ZSTD_MAGIC):
-            content = pa.CompressedInputStream(pa.BufferReader(content), "zstd").read()
-        if header := _NETPBM_HEADER.match(content):
-            kind, width, height = map(int, header.groups())
-            return np.frombuffer(content, np.uint8, offset=header.end()).reshape(height, width, 1 if kind == 5 else 3)
-        return _decode_with_pillow(content)
-    except (OSError, ValueError):
-        return None
-
-
-def _decode_with_pillow(content: bytes) -> np.ndarray:
-    try:
-        from PIL import Image
-    except ImportError as error:
-        raise RuntimeError("install Pillow on the executors to decode formats other than PGM and PPM") from error
-    return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+    return files.select(F.concat(F.lit(prefix), F.substr("path", F.lit(len(root) + 2))).alias("file_path"), "content")
+
+
+def with_sizes(photos: DataFrame) -> DataFrame:
+    """Add ``width`` and ``height``, which are null unless ``content`` is a complete PNG file with right checksums."""
+
+    @F.arrow_udf("array<int>")
+    def shape(contents: pa.Array) -> pa.Array:
+        scanlines = (png_scanlines(content.as_py()) for content in contents)
+        return pa.array([found and found[1].shape[:2] for found in scanlines], pa.list_(pa.int32()))
+
+    # Marked so that a filter on the size does not check every file a second time.
+    sized = photos.withColumn("height", shape.asNondeterministic()("content"))
+    return sized.withColumns({"height": F.col("height")[0], "width": F.col("height")[1]})

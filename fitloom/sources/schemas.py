@@ -19,6 +19,14 @@ LOSS_LOG = """
 # The listing of the photo folders. Faces come with their central square as 8 by 8 blue, green, red ``pixels``.
 IMAGE_FILES = "file_path string, byte_size bigint, width int, height int, pixels array<smallint>, modified_at timestamp"
 
+# The photos themselves, as PNG files whatever the path's ending. ``file_path`` is unique.
+PHOTO_FILES = "photo_id bigint, file_path string, content binary"
+
+# Checkpoints of the networks 'detector' and 'text', with matrices stored row by row. A higher ``model_id`` is newer.
+PLATE_WEIGHTS = """
+    model_id bigint, network string, hidden_weights array<float>, hidden_bias array<float>,
+    output_weights array<float>, output_bias array<float>"""
+
 # The raw lines of the tab-separated files of face annotations and of requested points; line 0 is the header.
 LANDMARK_LINES = "line_no bigint, source_file string, line_text string"
 

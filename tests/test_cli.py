@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fitloom import cli
-from fitloom.sources.photos import encode_photo
+from fitloom.functions.pictures import encode_png
 
 
 def test_a_job_runs_with_a_setting_and_saves_its_result(spark, sample, tmp_path):
@@ -16,9 +16,9 @@ def test_a_photo_job_reads_the_files_of_a_folder(spark, awkward, tmp_path):
     # The picture is made up for the test.
     path = tmp_path / "photos" / "faces" / "train" / "images" / "a.jpg"
     path.parent.mkdir(parents=True)
-    path.write_bytes(encode_photo(np.zeros((8, 8, 3), np.uint8)))
+    path.write_bytes(encode_png(np.zeros((8, 8, 3), np.uint8)))
     options = ["--photo-dir", f"{tmp_path}/photos", "--data-dir", awkward, "--result", f"{tmp_path}/result"]
-    cli.main(["export_crops", *options])
+    cli.main(["photo_crop_export", *options])
     (crop,) = spark.read.parquet(f"{tmp_path}/result").collect()
     assert (crop.file_path, crop.kind, crop.width) == ("faces/train/images/a.jpg", "face", 128)
 

@@ -1,30 +1,39 @@
-"""Listing, decoding, cropping and running models over photos. The pictures are made up for the tests."""
+"""Listing, decoding, cropping and running models over photos. Pictures that are not samples are made up."""
 
+import itertools
 import json
+import struct
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.plans.photos import (
-    cut_crops,
-    face_regions,
-    image_folder_counts,
-    list_files,
-    normalize_channels,
-    perspective,
-    plate_regions,
-    resample,
-)
-from fitloom.plans.plate_networks import detect_and_read, detect_plates, train_plate_networks
-from fitloom.plans.plates import photo_readings, with_decoded_texts
-from fitloom.sources.photos import decode_photo, encode_photo, read_photos
-from fitloom.sources.schemas import IMAGE_FILES, PLATE_MARKS
-from tests.support import final_plan, rows_of
+from fitloom.functions.pictures import decode_png, encode_png
+from fitloom.plans import plate_networks
+from fitloom.plans.photos import image_folder_counts, list_files, normalize_channels, photo_crop_export
+from fitloom.plans.plates import parse_marks, points_in_plates, read_alphabet, with_decoded_texts
+from fitloom.sources.schemas import PLATE_MARKS, PLATE_WEIGHTS
+from tests.support import final_plan, rows_of, stored_rows
 
 NOISE = np.random.default_rng(0).integers(256, size=(128, 400, 3), dtype=np.uint8)
 
 
+def filtered_png(pixels: np.ndarray, filters: list[int]) -> bytes:
+    """A PNG file that uses the given filter in each row, written byte by byte as the format describes."""
+    height, width, n_channels = pixels.shape
+    padded, rows = np.pad(pixels, ((1, 0), (1, 0), (0, 0))).tolist(), bytearray()
+    for y, kind in enumerate(filters):
+        rows.append(kind)
+        for x, channel in itertools.product(range(width), range(n_channels)):
+            corner, up, left, value = (padded[y + i][x + j][channel] for i in (0, 1) for j in (0, 1))
+            paeth = min(left, up, corner, key=lambda near: abs(left + up - corner - near))
+            rows.append((value - (0, left, up, (left + up) // 2, paeth)[kind]) % 256)
+    header, packed = struct.pack(">IIBBBBB", width, height, 8, n_channels - 1, 0, 0, 0), zlib.compress(rows)
+    chunks = (b"IHDR" + header, b"IDAT" + packed[:9], b"IDAT" + packed[9:], b"IEND")
+    return b"\x89PNG\r\n\x1a\n" + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
+
+
 def test_normalising_skips_absent_fields_and_leaves_others(spark):
     row = spark.createDataFrame([(255, 255)], "red int, label int").transform(normalize_channels, ["red", "alpha"])
     assert row.first().asDict() == {"red": 1.0, "label": 255}
@@ -39,92 +48,104 @@ def test_a_real_folder_is_listed_without_reading_contents(spark, tmp_path):
     assert "content" not in final_plan(list_files(spark, str(tmp_path), "*.jpg"))
 
 
-def test_encoding_loses_nothing_and_a_cut_file_is_damaged():
-    for pixels in (NOISE, NOISE[..., :1]):
-        assert np.array_equal(decode_photo(encode_photo(pixels)), pixels)
-    assert decode_photo(encode_photo(NOISE)[:-9]) is None
-    assert decode_photo(b"P5 2 2 255\n123") is None
+@pytest.mark.parametrize("n_channels", [1, 3])
+@pytest.mark.parametrize("filters", [[2, 1, 0, 2, 2, 1], [4, 3, 0, 1, 2, 4]])
+def test_every_filter_is_undone(filters, n_channels):
+    pixels = NOISE[:6, :9, :n_channels]
+    assert np.array_equal(decode_png(filtered_png(pixels, filters)), np.broadcast_to(pixels, (6, 9, 3)))
 
 
-def test_a_perspective_map_takes_the_unit_square_to_the_corners():
-    corners = np.array([(10.0, 20), (200, 35), (180, 90), (5, 70)])
-    x, y, scale = perspective(corners) @ [(0, 1, 1, 0), (0, 0, 1, 1), (1, 1, 1, 1)]
-    assert np.column_stack([x / scale, y / scale]) == pytest.approx(corners)
-
-
-def test_resampling_turns_and_averages():
-    turned = resample(NOISE, np.array([(30.0, 10), (30, 50), (10, 50), (10, 10)]), 40, 20)
-    assert np.array_equal(turned, np.rot90(NOISE[10:50, 10:30]))
-    halved = resample(NOISE, np.array([(0.0, 0), (40, 0), (40, 20), (0, 20)]), 20, 10)
-    assert halved == pytest.approx(NOISE[:20, :40].reshape(10, 2, 20, 2, 3).mean(axis=(1, 3)), abs=0.51)
+def test_encoding_loses_nothing_and_damage_is_noticed():
+    content = encode_png(NOISE)
+    assert np.array_equal(decode_png(content), NOISE)
+    changed = content[:99] + bytes([content[99] ^ 1]) + content[100:]
+    assert all(decode_png(damaged) is None for damaged in (None, b"", b"stray text", content[:-1], changed))
 
 
 def test_crops_of_files_in_a_folder(spark, tmp_path):
-    (tmp_path / "cars").mkdir()
-    (tmp_path / "cars" / "a b.ppm.zst").write_bytes(encode_photo(NOISE))
-    (tmp_path / "cars" / "cut.ppm.zst").write_bytes(encode_photo(NOISE)[:99])
-    photos = read_photos(spark, str(tmp_path))
-
-    sizes = spark.sql("SELECT 'cars/a b.ppm.zst' AS file_path, 400 AS width, 128 AS height")
-    (face,) = cut_crops(photos, face_regions(sizes)).collect()
-    assert np.array_equal(decode_photo(face.content), NOISE[:, 136:264])
-
-    outline = [(320, 70), (-4, 6), (320, 6), (-4, 70)]
-    plates = spark.createDataFrame(
-        [(path, 1, outline) for path in ("cars/a b.ppm.zst", "cars/cut.ppm.zst", "cars/absent.ppm")],
-        "file_path string, mark_id bigint, outline array<struct<x: int, y: int>>",
-    )
-    box, straightened, *damaged = sorted(cut_crops(photos, plate_regions(plates)).collect())
-    assert (box.kind, straightened.kind, [row.content for row in damaged]) == ("box", "straightened", [None, None])
-    assert all(np.array_equal(decode_photo(row.content), NOISE[6:70, :320]) for row in (box, straightened))
-
-
-def test_any_detector_and_reader_feed_the_plate_jobs(spark):
-    def load_detector():
-        return lambda photo: [(0.99, np.array([(x + 50.0, 40), (x, 10), (x + 48, 12), (x + 2, 38)])) for x in (200, 20)]
-
-    def load_reader():
-        return lambda crop: np.eye(3)[[1 if crop.mean() < 128 else 2] * 20]
-
-    half_lit = np.repeat(np.array([0, 255], np.uint8), 150).reshape(1, 300, 1).repeat(60, axis=0)
-    files = [("car", encode_photo(half_lit)), ("cut", b"P5 9 9 255\n")]
-    photos = spark.createDataFrame(files, "file_path string, content binary")
-    found = detect_and_read(photos, load_detector, load_reader)
-    assert photo_readings(found, "ab").collect() == [("car", "a b", 2)]
-    assert found.where(F.col("x_min") == 20).first().corners == [[20, 10], [68, 12], [70, 40], [22, 38]]
-
-
-def test_the_trained_networks_find_and_read_plates_in_photos_they_never_saw(spark, tmp_path):
-    # A plate is a bright strip of four characters: 'a' has a grey bar in its upper half and 'b' in its lower half.
-    rng, files, records, truths = np.random.default_rng(0), [], [], {}
-    for number in range(40):
-        (left, top), text = rng.integers(4, 30, size=2).tolist(), "".join(rng.choice(["a", "b"], 4))
-        pixels = np.full((70, 200, 1), 30, np.uint8)
-        plate = pixels[top : top + 32, left : left + 160]
-        plate[:] = 240
-        for place, char in enumerate(text):
-            plate[slice(4, 14) if char == "a" else slice(18, 28), 40 * place + 8 : 40 * place + 32] = 160
-        box = [[left, top], [left + 160, top], [left + 160, top + 32], [left, top + 32]]
-        files.append((f"{number}.pgm", encode_photo(pixels)))
-        records.append(json.dumps({"file": f"{number}.pgm", "nums": [{"box": box, "text": text}]}))
-        truths[f"{number}.pgm"] = (left, top, text)
-
-    files.append(("cut.pgm", b"P5 9 9 255\n"))
-    odd_records = [None, "{", *(records[0].replace("0.pgm", name) for name in ("cut.pgm", "absent.pgm"))]
-    marks = spark.createDataFrame(list(enumerate(odd_records + records[:30])), PLATE_MARKS)
-    marks.write.parquet(f"{tmp_path}/plate_marks.parquet")
-    listing = spark.createDataFrame([(name, 1, 200, 70, None, None) for name, _ in files], IMAGE_FILES)
-    listing.write.parquet(f"{tmp_path}/image_files.parquet")
-    (tmp_path / "alphabet.txt").write_text("ab")
-
-    photos = spark.createDataFrame(files, "file_path string, content binary")
-    log = train_plate_networks(photos, str(tmp_path), f"{tmp_path}/models", alphabet_file=f"{tmp_path}/alphabet.txt")
-    unseen = spark.createDataFrame(files[30:], photos.schema)
-    found = with_decoded_texts(detect_plates(unseen, f"{tmp_path}/models"), "ab").collect()
-
-    assert log.count() == 8
-    assert sorted(row.file_path for row in found) == [name for name, _ in files[30:40]]
-    for row in found:
-        left, top, text = truths[row.file_path]
-        assert (row.x_min, row.y_min) == pytest.approx((left, top), abs=2)
-        assert row.sum_text == text
+    stripes = np.tile(np.array([0, 0, 255, 255], np.uint8)[:, None], (1024, 256, 3))
+    # The quad runs down and to the right at a slope of 3/4. Its upper half is white.
+    y, x = np.mgrid[:400, :400]
+    slanted = np.repeat(np.where(4 * y - 3 * (x - 48) < 200, 255, 0).astype(np.uint8)[..., None], 3, axis=2)
+    files = {"faces/a b.jpg": NOISE, "faces/wall.jpg": stripes, "cars/level.jpg": NOISE, "cars/slanted.jpg": slanted}
+    for name, content in ({name: encode_png(pixels) for name, pixels in files.items()} | {"faces/cut.jpg": b"x"}).items():
+        (tmp_path / "photos" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "photos" / name).write_bytes(content)
+    boxes = {
+        "cars/level.jpg": [[320, 70], [-4, 6], [320, 6], [-4, 70]],
+        "cars/slanted.jpg": [[48, 0], [368, 240], [320, 304], [0, 64]],
+        "cars/absent.jpg": [[0, 0]] * 4,
+    }
+    records = [json.dumps({"file": name, "nums": [{"box": box}]}) for name, box in boxes.items()]
+    spark.createDataFrame(list(enumerate(records)), PLATE_MARKS).write.parquet(f"{tmp_path}/plate_marks.parquet")
+
+    listed = photo_crop_export(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/photos").collect()
+    saved = spark.read.parquet(f"{tmp_path}/out/version-000000/crops").collect()
+    crops = {(row.file_path, row.kind): decode_png(row.content) for row in saved}
+    assert len(listed) == len(crops) == 7 and crops["faces/cut.jpg", "face"] is None
+    assert np.array_equal(crops["faces/a b.jpg", "face"], NOISE[:, 136:264])
+    assert np.abs(crops["faces/wall.jpg", "face"] - 127.5).max() == 0.5
+    assert all(np.array_equal(crops["cars/level.jpg", kind], NOISE[6:70, :320]) for kind in ("box", "quad"))
+    upright = crops["cars/slanted.jpg", "quad"]
+    assert upright[:30].min() == 255 and upright[34:].max() == 0
+
+
+def test_touching_cells_become_one_detection(spark):
+    photo = np.zeros((13, 21, 3), np.uint8)
+    photo[2:10, 2:12] = photo[10:12, 12:14] = 255
+    photo[4:8, 4:10] = 0
+    centre_red = np.eye(28)[:, [12]]
+    detector = plate_networks.Network(1, centre_red, np.array([[20.0], [-10.0]]))
+    files = [("ring", encode_png(photo)), ("tiny", encode_png(photo[:1, :1])), ("cut", b"")]
+    found = plate_networks.detect_plates(spark.createDataFrame(files, "file_path string, content binary"), detector)
+    assert rows_of(found.select("n_cells", "x_min", "y_min", "x_max", "y_max", "outline")) == [
+        (1, 12, 10, 14, 12, [(12, 10), (14, 10), (14, 12), (12, 12)]),
+        (14, 2, 2, 12, 10, [(1.5, 1.5), (12.5, 1.5), (12.5, 10.5), (1.5, 10.5)]),
+    ]
+
+
+def test_the_newest_usable_checkpoint_is_taken(spark):
+    sound = ([0.5] * 27, [0.0], [1.0], [0.0])
+    rows = [(1, "detector", *sound), (2, "detector", *sound), (3, "detector", *sound[:3], [float("nan")])]
+    checkpoints = spark.createDataFrame([*rows, (4, "detector", [], [], [], [0.0]), (5, "text", *sound)], PLATE_WEIGHTS)
+    assert [plate_networks.newest_network(checkpoints, name).model_id for name in ("detector", "text")] == [2, None]
+
+
+def test_the_saved_networks_find_and_read_the_annotated_plates(spark, sample):
+    detections = with_decoded_texts(plate_networks.plate_network_inference(spark, sample), read_alphabet(spark))
+    readable = [row["file_path"] for row in stored_rows(sample, "photo_files") if decode_png(row["content"]) is not None]
+    records = parse_marks(spark.read.parquet(f"{sample}/plate_marks.parquet")).where(F.col("file_path").isin(readable))
+    plates = records.select("mark_id", "file_path", F.inline("plates"))
+    centres = detections.withColumns({axis: (F.col(f"{axis}_min") + F.col(f"{axis}_max")) / 2 for axis in "xy"})
+    matches = points_in_plates(centres, plates).collect()
+
+    assert len({(row.mark_id, row.plate_no) for row in matches}) >= 0.9 * plates.count()
+    assert np.mean([row.quad_text == row.text for row in matches]) >= 0.7
+    assert not detections.where(F.col("file_path").startswith("plates/test/")).isEmpty()
+
+
+def test_ctc_posteriors_equal_those_of_all_paths():
+    probabilities, total, expected = np.random.default_rng(0).dirichlet(np.ones(3), 5), 0.0, np.zeros((5, 3))
+    for path in itertools.product(range(3), repeat=5):
+        if [label for label, _ in itertools.groupby(path) if label] == [1, 1, 2]:
+            total += probabilities[range(5), path].prod()
+            expected[range(5), path] += probabilities[range(5), path].prod()
+    log_likelihood, posteriors = plate_networks.ctc_posteriors(np.log(probabilities), [1, 1, 2])
+    assert log_likelihood == pytest.approx(np.log(total)) and posteriors == pytest.approx(expected / total)
+
+
+def test_fine_tuning_lowers_the_held_out_losses_and_saves_usable_weights(spark, sample, tmp_path):
+    log = plate_networks.plate_network_training(spark, sample, str(tmp_path)).collect()
+    weights = spark.read.parquet(f"{tmp_path}/version-000000/plate_weights.parquet")
+    for name in ("detector", "text"):
+        losses = {row.epoch_no: row.val_loss for row in log if row.network == name}
+        (saved,) = [row for row in log if row.network == name and row.is_saved]
+        assert saved.val_loss == min(losses.values()) < losses[0]
+        assert plate_networks.newest_network(weights, name).model_id is not None
+
+
+@pytest.mark.parametrize(
+    "job", [photo_crop_export, plate_networks.plate_network_inference, plate_networks.plate_network_training]
+)
+def test_empty_tables(spark, empty, job):
+    assert job(spark, empty).isEmpty()
