@@ -53,7 +53,8 @@ def test_odd_turns(spark):
     frame = spark.createDataFrame(turns, TURNS).withColumns({"perspective": F.lit(1), "part": F.lit("mine")})
     rows = {(row.conv_id, row.perspective): row for row in chat.rotate_perspectives(frame).collect()}
     assert sorted(rows) == [(1, "a"), (1, "b"), (3, "a")]
-    assert [(turn.turn, turn.name) for turn in rows[1, "a"].messages] == [(0, None), (0, "b"), (5, "unknown"), (None, None)]
+    speakers = [(turn.turn, turn.name) for turn in rows[1, "a"].messages]
+    assert speakers == [(0, None), (0, "b"), (5, "unknown"), (None, None)]
     assert trained(rows[1, "a"]) == ["<|im_end|>", "last<|im_end|>"]
     assert trained(rows[3, "a"]) == ["x" * 3_000_000 + "<|im_end|>"]
 

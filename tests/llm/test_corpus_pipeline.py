@@ -22,8 +22,8 @@ def test_stages_on_the_sample(spark, sample, piece_model, tmp_path):
     documents = {row["doc_id"]: row for row in stored_rows(sample, "documents")}
     assert all(row == documents[row["doc_id"]] for row in (*good, *distinct, *mixed))
 
-    good_ids = {row["doc_id"] for row in good}
-    assert np.mean([(label["doc_id"] in good_ids) == label["quality"] for label in stored_rows(sample, "labels")]) > 0.98
+    good_ids, labels = {row["doc_id"] for row in good}, stored_rows(sample, "labels")
+    assert np.mean([(label["doc_id"] in good_ids) == label["quality"] for label in labels]) > 0.98
     assert {row["doc_id"] for row in mixed} <= {row["doc_id"] for row in distinct} < good_ids
     assert len(distinct) == len({row["text"] for row in distinct}) < len({row["text"] for row in good})
     words_before, words_after = (sum(len(row["text"].split()) for row in rows) for rows in (distinct, mixed))

@@ -26,7 +26,7 @@ def recall_against_sql(found, data_dir: str) -> float:
     scores = {(row.query_id, row.vec_id): row.score for row in found}
     assert len(scores) == len(exact)
     hits = [row for row in exact if (row["query_id"], row["vec_id"]) in scores]
-    assert [scores[row["query_id"], row["vec_id"]] for row in hits] == pytest.approx([row["score"] for row in hits], 1e-12)
+    assert all(scores[row["query_id"], row["vec_id"]] == pytest.approx(row["score"], 1e-12) for row in hits)
     return len(hits) / len(exact)
 
 

@@ -18,7 +18,8 @@ def reshared_targets(sizes: dict) -> dict:
     capped, budget = {}, 1.5 * sum(sizes.values())
     while True:
         free = {source: weight for source, weight in weights.items() if source not in capped}
-        shares = {source: (budget - sum(capped.values())) * weight / sum(free.values()) for source, weight in free.items()}
+        per_weight = (budget - sum(capped.values())) / sum(free.values())
+        shares = {source: per_weight * weight for source, weight in free.items()}
         above = {source: 2 * sizes[source] for source, share in shares.items() if share > 2 * sizes[source]}
         if not above:
             return capped | shares

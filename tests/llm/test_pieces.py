@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -21,7 +20,7 @@ def unigram_model(scores: dict[str, float]) -> bytes:
 
 
 def best_total(text: str, scores: dict[str, float]) -> float:
-    totals = (score + best_total(text[len(piece) :], scores) for piece, score in scores.items() if text.startswith(piece))
+    totals = (scores[piece] + best_total(text[len(piece) :], scores) for piece in scores if text.startswith(piece))
     return max(totals, default=0.0)
 
 

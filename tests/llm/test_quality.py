@@ -55,12 +55,13 @@ def test_scores_follow_the_gaussian_densities(spark, many_partitions):
         offsets = points - members.mean(axis=0)
         exponents = np.einsum("ij,jk,ik->i", offsets, np.linalg.inv(covariance), offsets)
         densities.append((len(members) + 1) * np.exp(-exponents / 2) / np.sqrt(np.linalg.det(covariance)))
-    assert quality.fit_discriminant(examples, shrinkage).posterior(points) == pytest.approx(densities[1] / sum(densities))
+    fitted = quality.fit_discriminant(examples, shrinkage)
+    assert fitted.posterior(points) == pytest.approx(densities[1] / sum(densities))
 
 
 def test_junk_at_the_end_of_a_long_text_counts(spark, model):
-    clean = prose(100, 400)
-    docs = spark.createDataFrame([(1, clean), (2, clean + prose(101, 400).replace(" ", "### "))], "doc_id int, text string")
+    clean, junk = prose(100, 400), prose(101, 400).replace(" ", "### ")
+    docs = spark.createDataFrame([(1, clean), (2, clean + junk)], "doc_id int, text string")
     docs = docs.withColumns({"score": F.lit("mine"), "document": F.lit(3)})
     assert rows_of(quality.drop_low_quality(docs, model)) == [(1, clean, "mine", 3)]
 

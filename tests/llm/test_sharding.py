@@ -15,7 +15,8 @@ from tests.support import stored_rows
 def assert_gapless_in_curve_order(rows) -> None:
     rows = sorted(rows, key=lambda row: (row.shard, row.slot))
     assert [row.curve_index for row in rows] == sorted(row.curve_index for row in rows)
-    assert [row.slot for row in rows] == [slot for n in Counter(row.shard for row in rows).values() for slot in range(n)]
+    counts = Counter(row.shard for row in rows)
+    assert [row.slot for row in rows] == [slot for n in counts.values() for slot in range(n)]
 
 
 @pytest.mark.parametrize("n_dimensions, bits", [(1, 4), (2, 1), (2, 4), (3, 3), (4, 2)])
