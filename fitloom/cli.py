@@ -6,6 +6,7 @@ A job's settings are the parameters of its function, so ``JOB --help`` lists the
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from fitloom.plans import (
     series,
     training,
 )
+from fitloom.storage import SHARED_FOLDER_SETTING
 from fitloom.streaming import jobs as streams
 
 SESSION_SETTINGS = {
@@ -75,20 +77,20 @@ _OPTION_KINDS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs over stored tables by name: the public functions that begin with ``(spark, data_dir)``."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description="Run one of the jobs and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in jobs().values():
+    for job in jobs(modules).values():
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -106,10 +108,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    settings = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    parser = _parser(modules)
+    settings = vars(parser.parse_args(argv))
     job, result_path = settings.pop("job"), settings.pop("result")
     spark = SparkSession.builder.appName(job.__name__).config(map=SESSION_SETTINGS).getOrCreate()
+    has_lasting_folder = "out_dir" in settings or spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if "out_dir" in inspect.signature(job).parameters and not has_lasting_folder:
+        parser.error(f"{job.__name__} writes files: give --out-dir or set {SHARED_FOLDER_SETTING}")
     result = job(spark, **settings)
     if result_path:
         result.write.parquet(result_path)

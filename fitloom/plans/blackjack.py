@@ -252,7 +252,8 @@ def blackjack_counting_strategy(spark: SparkSession, data_dir: str, min_decision
     draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
     state_key = F.concat_ws("|", "player_total", "usable_ace")
     next_state_key = F.when(~F.col("done"), F.concat_ws("|", "next_total", "next_usable_ace"))
-    state, action, n, pooled_n = ["dealer_card", "player_total", "usable_ace"], *map(F.col, ("action_no", "n", "pooled_n"))
+    state = ["dealer_card", "player_total", "usable_ace"]
+    action, n, pooled_n, in_state = F.col("action_no"), F.col("n"), F.col("pooled_n"), Window.partitionBy(*state)
     ensure_checkpoint_dir(spark)
     edges = (
         per_key(draws, "table_id", _decisions)
@@ -265,7 +266,7 @@ def blackjack_counting_strategy(spark: SparkSession, data_dir: str, min_decision
 
     # Later play is valued without rarely seen actions, whose luck would otherwise pass for skill.
     trusted = (
-        edges.withColumn("most_n", F.max(pooled_n).over(Window.partitionBy(*state)))
+        edges.withColumn("most_n", F.max(pooled_n).over(in_state))
         .where(pooled_n >= F.least("most_n", F.lit(min_decisions)))
         .groupBy("dealer_card", *EDGE_COLUMNS)
         .agg(F.sum("n_steps").alias("n_steps"), F.sum("reward_sum").alias("reward_sum"))
@@ -297,11 +298,11 @@ def blackjack_counting_strategy(spark: SparkSession, data_dir: str, min_decision
     exception, usual = surest(value, n, value - doubt(n) > F.col("usual_at_best")), F.max("usual_action")
     return (
         edges.join(futures, ["dealer_card", "next_state_key"], "left")
-        .fillna({"future": 0.0})
+        .withColumn("gain", F.col("reward_sum") + F.col("n_steps") * F.coalesce("future", F.lit(0.0)))
         .groupBy(*state, "count_level", action, pooled_n)
-        .agg(F.sum("n_steps").alias("n"), F.sum(F.col("reward_sum") + F.col("n_steps") * F.col("future")).alias("total"))
+        .agg(F.sum("n_steps").alias("n"), F.sum("gain").alias("total"))
         .withColumn("pooled_value", F.sum("total").over(Window.partitionBy(*state, action)) / pooled_n)
-        .withColumn("usual_action", surest(F.col("pooled_value"), pooled_n, F.lit(True)).over(Window.partitionBy(*state)))
+        .withColumn("usual_action", surest(F.col("pooled_value"), pooled_n, F.lit(True)).over(in_state))
         .withColumn("usual_at_best", usual_at_best)
         .groupBy(*state, "count_level")
         .agg(

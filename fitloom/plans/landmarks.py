@@ -609,7 +609,9 @@ def predict_from_pixels(pixels: str, load_model: Callable[[], BatchModel], batch
     return outputs(pixels)
 
 
-def predicted_points(photos: DataFrame, load_model: Callable[[], BatchModel], batch_size: int = BATCH_SIZE) -> DataFrame:
+def predicted_points(
+    photos: DataFrame, load_model: Callable[[], BatchModel], batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Add ``points`` in photo coordinates to photos with crop geometry and a complete thumbnail."""
     starts = F.sequence(F.lit(0), F.array_size("outputs") - 2, F.lit(2))
     points = F.transform(starts, lambda start: _point_in_photo(F.get("outputs", start), F.get("outputs", start + 1)))

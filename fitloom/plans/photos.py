@@ -117,12 +117,13 @@ def plate_crops(plates: DataFrame) -> DataFrame:
     The bounding box is cut out and the ordered corners are straightened, both at their own size, and then averaged to
     320 by 64 pixels, so that shrinking skips no pixel. Corners beyond the photo are moved onto its edge.
     """
-    limits = {"x": F.col("width"), "y": F.col("height")}
-    inside = F.transform(
-        "outline", lambda p: F.struct(*(F.least(F.greatest(p[axis], F.lit(0)), limits[axis]).alias(axis) for axis in "xy"))
-    )
+
+    def point(x: Column, y: Column) -> Column:
+        inside = F.least(F.greatest(x, F.lit(0)), "width"), F.least(F.greatest(y, F.lit(0)), "height")
+        return F.struct(inside[0].alias("x"), inside[1].alias("y"))
+
     (left, right), (top, bottom) = ((F.array_min(f"outline.{axis}"), F.array_max(f"outline.{axis}")) for axis in "xy")
-    box = [F.struct(x.alias("x"), y.alias("y")) for x, y in ((left, top), (right, top), (right, bottom), (left, bottom))]
+    box = [point(left, top), point(right, top), point(right, bottom), point(left, bottom)]
     shapes = F.create_map(F.lit("box"), F.array(*box), F.lit("quad"), order_corners(F.col("outline")))
 
     # The perspective map from the unit square to four corners (Heckbert, 1989); affine if they lie in a line.
@@ -139,7 +140,7 @@ def plate_crops(plates: DataFrame) -> DataFrame:
     size = {"width": F.lit(PLATE_WIDTH), "height": F.lit(PLATE_HEIGHT)}
     resize = edit([(width / PLATE_WIDTH, 0, 0), (0, height / PLATE_HEIGHT, 0)], **size, averaged=True)
     return (
-        plates.withColumn("outline", inside)
+        plates.withColumn("outline", F.transform("outline", lambda corner: point(corner["x"], corner["y"])))
         .select("*", F.explode(shapes).alias("kind", "quad"))
         .select("*", *crop_size(F.col("quad")))
         .withColumns(tilts)

@@ -190,8 +190,8 @@ def plate_network_inference(
 ) -> DataFrame:
     """Run the saved networks over all car photos, and write detections in the form that the plate jobs take.
 
-    The checkpoints come from ``weights_dir``, such as a training run's folder, or from the data folder. Without a usable
-    detector there are no detections, and without a usable text network all logits are 0.
+    The checkpoints come from ``weights_dir``, such as a training run's folder, or from the data folder. Without a
+    usable detector there are no detections, and without a usable text network all logits are 0.
     """
     run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/detections-{uuid4().hex}")
     checkpoints = spark.read.schema(PLATE_WEIGHTS).parquet(f"{weights_dir or data_dir}/plate_weights.parquet")
@@ -303,7 +303,9 @@ def fine_tune(rows: DataFrame, network: Network, fit: _Fit, epochs: int) -> tupl
     return best, [(*entry, entry[0] == best_epoch) for entry in log]
 
 
-def plate_network_training(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 3) -> DataFrame:
+def plate_network_training(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 3
+) -> DataFrame:
     """Fine-tune the detector and the text network on the annotated photos, split 80/20 by record, and save the best.
 
     The text network learns from box crops and straightened crops alike. Plates whose text it cannot spell are listed

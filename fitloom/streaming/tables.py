@@ -60,7 +60,7 @@ class BatchTable:
     and a batch reads and writes only the buckets that it touches. Each write is a new folder, and then a small manifest
     of the folders that make up the table. A batch that is run again after a failure starts from the manifest before
     it, so nothing is lost or applied twice. Whenever ``merge_every`` folders of one age have piled up they are merged,
-    which keeps their number logarithmic. Of rows with equal ``keys`` the newest counts; without keys, rows are appended.
+    which keeps their number logarithmic. Of rows with equal ``keys`` the newest counts; without keys, all do.
 
     What this run wrote and has superseded is deleted. What earlier runs left is only listed, by ``superseded``.
     """

@@ -1,7 +1,6 @@
 """Q-learning, value sweeps and policies on agent logs."""
 
 import math
-import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import product

@@ -26,7 +26,7 @@ def annotated_faces(spark, data_dir: str) -> dict[int, tuple[np.ndarray, float,
 def test_a_chain_moves_a_dot_and_its_point_alike(spark):
     photo = np.zeros((256, 400, 3), np.uint8)
     photo[100:102, 220:222] = 255
-    samples = spark.createDataFrame([(encode_png(photo), 400, 256, [220, 100])], ["content", "width", "height", "coords"])
+    samples = spark.createDataFrame([{"content": encode_png(photo), "width": 400, "height": 256, "coords": [220, 100]}])
 
     def chain(rows, flipped: bool):
         turned = faces.affine(faces.crop(faces.scale(rows)), F.lit(90.0), F.lit(1.0), F.lit(5), F.lit(-3))
@@ -48,7 +48,8 @@ def test_sample_points_follow_their_draws(spark, large_sample):
         points, span, margins = truths[row.line_no]
         cos, sin = row.zoom * np.cos(np.radians(row.angle)), row.zoom * np.sin(np.radians(row.angle))
         moved = (points / span - margins - 64) @ [[cos, -sin], [sin, cos]] + (64 + row.dx, 64 + row.dy)
-        np.testing.assert_allclose(row.coords, (moved * (-1, 1) + (128, 0) if row.flipped else moved).ravel(), atol=1e-9)
+        moved = moved * (-1, 1) + (128, 0) if row.flipped else moved
+        np.testing.assert_allclose(row.coords, moved.ravel(), atol=1e-9)
         assert row.split_name == "train" or row[3:8] == (0, 1, 0, 0, False)
         assert max(abs(row.dx), abs(row.dy)) <= 12 and len(row.block_means) == 192
     flips = [row.flipped for row in rows if row.split_name == "train"]
@@ -59,7 +60,8 @@ def test_the_model_on_decoded_crops_quarters_the_error_of_the_mean(spark, large_
     truths = annotated_faces(spark, large_sample)
     rows = faces.landmark_folder_submission(spark, large_sample).collect()
     predicted = {row.line_no: np.reshape(row.coords, (-1, 2)) for row in rows if row.split_name == "val"}
-    mean = np.mean([points / span - margins for no, (points, span, margins) in truths.items() if no not in predicted], 0)
+    trained_on = [truth for no, truth in truths.items() if no not in predicted]
+    mean = np.mean([points / span - margins for points, span, margins in trained_on], axis=0)
     error = np.mean([np.square(predicted[no] - truths[no][0]) for no in predicted])
     assert error <= np.mean([np.square((mean + truths[no][2]) * truths[no][1] - truths[no][0]) for no in predicted]) / 4
 

@@ -68,7 +68,8 @@ def test_crops_of_files_in_a_folder(spark, tmp_path):
     y, x = np.mgrid[:400, :400]
     slanted = np.repeat(np.where(4 * y - 3 * (x - 48) < 200, 255, 0).astype(np.uint8)[..., None], 3, axis=2)
     files = {"faces/a b.jpg": NOISE, "faces/wall.jpg": stripes, "cars/level.jpg": NOISE, "cars/slanted.jpg": slanted}
-    for name, content in ({name: encode_png(pixels) for name, pixels in files.items()} | {"faces/cut.jpg": b"x"}).items():
+    contents = {name: encode_png(pixels) for name, pixels in files.items()} | {"faces/cut.jpg": b"x"}
+    for name, content in contents.items():
         (tmp_path / "photos" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "photos" / name).write_bytes(content)
     boxes = {
@@ -113,7 +114,8 @@ def test_the_newest_usable_checkpoint_is_taken(spark):
 
 def test_the_saved_networks_find_and_read_the_annotated_plates(spark, sample):
     detections = with_decoded_texts(plate_networks.plate_network_inference(spark, sample), read_alphabet(spark))
-    readable = [row["file_path"] for row in stored_rows(sample, "photo_files") if decode_png(row["content"]) is not None]
+    files = stored_rows(sample, "photo_files")
+    readable = [row["file_path"] for row in files if decode_png(row["content"]) is not None]
     records = parse_marks(spark.read.parquet(f"{sample}/plate_marks.parquet")).where(F.col("file_path").isin(readable))
     plates = records.select("mark_id", "file_path", F.inline("plates"))
     centres = detections.withColumns({axis: (F.col(f"{axis}_min") + F.col(f"{axis}_max")) / 2 for axis in "xy"})

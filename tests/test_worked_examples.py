@@ -66,7 +66,8 @@ def test_counting_advice_is_pooled_unless_a_count_proves_otherwise(spark, tables
     stands_lose, hits_win = [([4, 4, 8], [10, 9])] * 12, [([4, 4, 8, 5], [10, 9])] * 12
     hands = stands_win + hits_bust + stands_lose + hits_win + [([2, 3], [10, 6, 10])]
     data = tables(card_draws=[card for number, cards in enumerate(hands) for card in hand(number, 0, *cards)])
-    advice = {(row.player_total, row.count_level): row[4:10] for row in blackjack.blackjack_counting_strategy(spark, data).collect()}
+    rows = blackjack.blackjack_counting_strategy(spark, data).collect()
+    advice = {(row.player_total, row.count_level): row[4:10] for row in rows}
     assert advice[16, -1] == (blackjack.STAND, "pooled", 90, 1.0, 12, -1.0)
     assert advice[16, 1] == (blackjack.HIT, "count", 12, -1.0, 12, 1.0)
     assert advice[5, 0] == (None, "thin", 1, 1.0, 0, None)
@@ -74,7 +75,7 @@ def test_counting_advice_is_pooled_unless_a_count_proves_otherwise(spark, tables
 
 def test_search_backup_bounds_and_choice(spark, tables):
     rollouts = [([], 1), ([0], -1), ([0, 4], 1), ([0, 5], -1), ([2], 0), (None, 1)]
-    rows = [{"rollout_id": i, "search_id": 1, "cells": cells, "outcome": won} for i, (cells, won) in enumerate(rollouts)]
+    rows = [{"rollout_id": i, "search_id": 1, "cells": path, "outcome": won} for i, (path, won) in enumerate(rollouts)]
     data = tables(search_rollouts=rows + rows[:2])
     nodes = [("", 0, 5, 2), ("0", 1, 3, -1), ("0/4", 2, 1, 1), ("0/5", 2, 1, -1), ("2", 1, 1, 0)]
     assert [row[1:] for row in rows_of(searches.rollout_node_stats(spark, data))] == nodes
@@ -155,7 +156,8 @@ def test_reading_errors_and_a_plate_with_a_repeated_unknown_key(spark, tables):
     plate = '{"k": 1, "box": [[0, 0], [0, 3], [4, 3], [4, 0]], "k": 2, "text": "A12"}'
     records = [f'{{"file": {json.dumps(f"plates/test/{name}")}, "nums": [{plate}, 7]}}' for name in "abc"]
     readings = [detection(1, "a", 0.99, "A12"), detection(2, "b", 0.99, "A72"), detection(3, "c", 0.5, "A12")]
-    data = tables(plate_marks=[{"mark_id": i, "record_json": r} for i, r in enumerate(records)], plate_detections=readings)
+    marks = [{"mark_id": i, "record_json": record} for i, record in enumerate(records)]
+    data = tables(plate_marks=marks, plate_detections=readings)
     assert {(row[1], *row[3:]) for row in rows_of(plates.plate_marks_load(spark, data))} == {("ok", 2, 1)}
     verdicts = plates.plate_reading_errors(spark, data).select("reading", "verdict", "edits")
     assert rows_of(verdicts) == [("", "detector", 3), ("A12", "correct", 0), ("A72", "reader", 1)]
