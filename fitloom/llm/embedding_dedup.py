@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +28,14 @@ from fitloom.operators.components import checkpoint_iteration, connected_compone
 from fitloom.operators.skew import with_tiles
 
 THRESHOLD = 0.98
-SAMPLE_ROWS = 16_384
+MAX_SAMPLE_ROWS = 500_000
 MAX_SAMPLE_BYTES = 256 << 20
-TILE_ROWS = 1024
 SUBSPACE_WIDTH = 8
 _CODEWORDS = 256
-_SAMPLE_ROWS_PER_LIST = 16
-_KMEANS_ROUNDS = 8
-_ROWS_AT_ONCE = 1024
+_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LIST = 16_384, 16
+_MIN_TILE_ROWS, _MAX_TILE_NUMBERS = 1024, 1 << 22
+_KMEANS_PASSES = 8
+_ROWS_AT_ONCE, _PAIRS_AT_ONCE = 1024, 1 << 20
 # Covers the rounding in both bounds; the tables are single precision.
 _SLACK = 1e-3
 
@@ -75,7 +76,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _k_means(points: np.ndarray, k: int) -> np.ndarray:
     """At most k centres of points that come in random order."""
     centres = points[:k]
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_PASSES):
         cluster = np.unique(_nearest(points, centres), return_inverse=True)[1]
         sums = np.stack([np.bincount(cluster, column) for column in points.T], axis=1)
         centres = sums / np.bincount(cluster)[:, None]
@@ -136,30 +137,35 @@ def _compare_lists(nodes: DataFrame, quantiser: ProductQuantiser, threshold: flo
                 coded = quantiser.encode(_directions(to_matrix(vectors.slice(start, _ROWS_AT_ONCE), width)), radius)
                 yield pa.StructArray.from_arrays(coded.values(), list(coded))
 
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        is_probe = tile["is_probe"].to_numpy()
-        probes, members = tile.filter(is_probe), tile.filter(~is_probe)
+    def compare(probes: pa.Table, members: pa.Table) -> pa.RecordBatch:
         probe_ids, member_ids = probes["node"].to_numpy(), members["node"].to_numpy()
         directions = _directions(to_matrix(probes["vector"], width))
-        codes = members["code"].combine_chunks().flatten().to_numpy().view(np.uint8)
-        codes = codes.reshape(len(members), len(quantiser.subspaces))
-        distances = quantiser.table_distances(directions, tile["list_id"][0].as_py(), codes)
+        codes = pc.list_flatten(members["code"]).to_numpy().view(np.uint8).reshape(len(members), -1)
+        distances = quantiser.table_distances(directions, probes["list_id"][0].as_py(), codes)
         candidates = distances <= np.square(radius + members["error"].to_numpy())[:, None] + _SLACK
-
-        # Two vectors that probe each other's list meet twice, and count only where the smaller id probes.
-        probed, homes = members["probed"].combine_chunks(), probes["home"].to_numpy()
-        probes_list = np.zeros((len(members), len(quantiser.centroids)), bool)
-        probes_list[probed.value_parent_indices().to_numpy(), probed.flatten().to_numpy()] = True
-        candidates &= ~probes_list[:, homes] | (probe_ids < member_ids[:, None])
-
         rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
         cosines = _directions(to_matrix(members["vector"].take(rows), width)) @ directions[columns].T
         row, column = (candidates[np.ix_(rows, columns)] & (cosines >= threshold)).nonzero()
         row, column = rows[row], columns[column]
+
+        # Two vectors that probe each other's list meet twice, and count only where the smaller id probes.
+        probed, n_lists = members["probed"].take(rows), len(quantiser.centroids)
+        visits = rows[pc.list_parent_indices(probed).to_numpy()] * n_lists + pc.list_flatten(probed).to_numpy()
+        is_mutual = np.isin(row * n_lists + probes["home"].to_numpy()[column], visits)
+        counts_here = ~is_mutual | (probe_ids[column] < member_ids[row])
+        row, column = row[counts_here], column[counts_here]
+
         linked, parents = local_stars(member_ids[row], probe_ids[column])
         ends = np.searchsorted(linked, np.r_[member_ids[row], probe_ids[column]])
         copies = np.r_[probes["copies"].to_numpy()[column], members["copies"].to_numpy()[row]]
-        return pa.table({"node": linked, "parent": parents, "n_links": np.bincount(ends, copies).astype(np.int64)})
+        return pa.record_batch({"node": linked, "parent": parents, "n_links": np.bincount(ends, copies).astype(int)})
+
+    def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches).combine_chunks()
+        probes, members = tile.filter(tile["is_probe"]), tile.filter(pc.invert(tile["is_probe"]))
+        if len(members):
+            step = min(1 + _PAIRS_AT_ONCE // len(members), _ROWS_AT_ONCE)
+            yield from (compare(probes.slice(start, step), members) for start in range(0, len(probes), step))
 
     coded = checkpoint_iteration(nodes.withColumn("coded", encode("vector")).select(*nodes.columns, "coded.*"))
     members = coded.withColumns({"list_id": F.col("home"), "is_probe": F.lit(False)})
@@ -175,8 +181,8 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = THRESHOLD,
     n_lists: int | None = None,
-    sample_rows: int = SAMPLE_ROWS,
-    tile_rows: int = TILE_ROWS,
+    max_sample_rows: int = MAX_SAMPLE_ROWS,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """Link all rows with equal ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
 
@@ -185,8 +191,8 @@ def near_duplicate_vectors(
     null, zero or not finite, link with nothing; missing components count as zero. Repeated rows link with each other.
     Other columns are ignored.
 
-    The quantiser is fitted on at most ``sample_rows`` vectors and 256 MB, which also bound its size. By default the
-    number of lists grows with the root of the largest label's rows, up to a sixteenth of the sample.
+    The quantiser is fitted on at most ``max_sample_rows`` vectors and 256 MB, which also bound its size. By default
+    the number of lists grows with the root of the largest label's rows, and a tile holds a few average lists.
     """
     if not -1 <= threshold < 1:
         raise ValueError("threshold must be a cosine below 1")
@@ -197,10 +203,12 @@ def near_duplicate_vectors(
     )
     n_nodes, largest_label = nodes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
     if n_nodes:
-        sample_rows = min(sample_rows, MAX_SAMPLE_BYTES // (8 * width))
+        max_sample_rows = min(max_sample_rows, MAX_SAMPLE_BYTES // (8 * width))
+        n_lists = n_lists or 1 + min(math.isqrt(largest_label // 8), max_sample_rows // _SAMPLE_ROWS_PER_LIST)
+        tile_rows = tile_rows or max(_MIN_TILE_ROWS, min(4 * largest_label // n_lists, _MAX_TILE_NUMBERS // width))
+        sample_rows = min(max_sample_rows, max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LIST * n_lists))
         draw = F.pmod(F.xxhash64("node"), F.lit(n_nodes))
         sample = nodes.where(draw < 2 * sample_rows + 32).orderBy(draw, "node").limit(sample_rows).select("vector")
-        n_lists = n_lists or 1 + min(math.isqrt(largest_label // 8), sample_rows // _SAMPLE_ROWS_PER_LIST)
         quantiser = ProductQuantiser.fit(_directions(to_matrix(sample.toArrow()["vector"], width)), n_lists)
         found = checkpoint_iteration(_compare_lists(nodes, quantiser, threshold, tile_rows))
     else:

@@ -68,7 +68,7 @@ def test_an_empty_index_has_no_neighbours(spark):
     assert neighbours.search(neighbours.build_graph(embeddings), embeddings, 20).collect() == []
 
 
-@pytest.mark.parametrize("settings", [{}, {"n_lists": 40, "sample_rows": 60, "tile_rows": 16}])
+@pytest.mark.parametrize("settings", [{}, {"n_lists": 40, "max_sample_rows": 60, "tile_rows": 16}])
 def test_duplicates_equal_those_of_all_pairs(spark, tmp_path, many_partitions, settings):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(150, 20))
