@@ -9,6 +9,7 @@ by id, so a cut may fall inside a crowded cell. What is collected is bounded by
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -174,7 +175,7 @@ def shard_documents(
     ``grown_shard`` is null: under these laws one more shard moves every cut.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    path = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/document-shards")
+    path = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/shards-{uuid4().hex}")
     stored_text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     return write_shards(docs, path, n_shards, law=law).select(
         "doc_id",

@@ -13,6 +13,7 @@ import gzip
 import io
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,16 @@ _RECORD_SCHEMA = pa.schema(
 _BATCH_BYTES = 8 << 20
 _COMPRESSION_LEVEL = 4
 
+STORED_PAGES_SQL = """
+WITH measured AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest,
+        if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY html), page_id), NULL) AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM measured
+"""
+
 
 def as_captures(pages: DataFrame, captured_at: datetime | None = None) -> DataFrame:
     """Pages (``page_id``, ``url``, ``html``) as HTTP responses captured at one time, by default now.
@@ -243,7 +254,7 @@ def deduplicate_archives(spark: SparkSession, source: str, path: str) -> DataFra
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages, read the archives back, and tell for each page how it is stored and what its payload is."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    path = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/page-archives")
+    path = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/archives-{uuid4().hex}")
     write_archives(as_captures(pages), path)
 
     measures = {"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}

@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from fitloom.llm import warc
-from tests.support import rows_of, stored_rows
+from tests.support import assert_matches_sql, rows_of, stored_rows
 
 PAGES = "page_id bigint, url string, html string"
 LARGE, SMALL = "é" * 500, "x" * 999
@@ -38,6 +38,7 @@ def test_the_last_page_of_a_large_payload_is_its_response(spark, tmp_path, many_
     expected = [summary(page_id, html, 9 if page_id in (1, 5) else None) for page_id, html in sorted(htmls.items())]
     for _ in range(2):
         assert rows_of(warc.archive_pages(spark, str(tmp_path), str(tmp_path / "out"))) == expected
+    assert_matches_sql(warc.archive_pages(spark, str(tmp_path)), warc.STORED_PAGES_SQL, str(tmp_path))
 
 
 def test_sample_pages(spark, sample):
