@@ -5,6 +5,7 @@ most the stage that is running. All but the last return the columns of the docum
 """
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, and return the last stage's table."""
-    folder = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/corpus")
+    folder = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/corpus-{uuid4().hex}")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
