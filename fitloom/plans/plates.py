@@ -179,24 +179,32 @@ def parse_marks(marks: DataFrame) -> DataFrame:
     )
 
 
+def read_marks_files(spark: SparkSession, path: str) -> DataFrame:
+    """``mark_id, record_json`` for the records of multi-line files that each hold one JSON array.
+
+    A record's id is a hash of its file's path plus its position, so later records of a file count as newer. An array
+    cannot be split, so a task holds a whole file; its records are spread before they are parsed.
+    """
+    texts = F.from_json("value", "array<string>", {**_STRICT_JSON, "mode": "FAILFAST"})
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.shiftright(F.xxhash64("_metadata.file_path"), 1).alias("first_id"), F.posexplode(texts))
+        .select((F.col("first_id") + F.col("pos")).alias("mark_id"), F.col("col").alias("record_json"))
+        .repartition("mark_id")
+    )
+
+
 def plate_marks_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, marks_file: str | None = None
 ) -> DataFrame:
     """Load the JSON annotations into a table of usable plates, set broken records aside, and count per record.
 
-    ``marks_file`` names multi-line files to load instead of the stored records, each holding one JSON array. A record's
-    id is then a hash of its file's path plus its position, so later records of a file count as newer.
+    ``marks_file`` names annotation files to load instead of the stored records.
     """
     shared_dir = ensure_checkpoint_dir(spark)
     run_dir = next_version(spark, out_dir or f"{shared_dir}/marks-{uuid4().hex}")
     if marks_file:
-        texts = F.from_json("value", "array<string>", {**_STRICT_JSON, "mode": "FAILFAST"})
-        marks = (
-            spark.read.text(marks_file, wholetext=True)
-            .select(F.shiftright(F.xxhash64("_metadata.file_path"), 1).alias("first_id"), F.posexplode(texts))
-            .select((F.col("first_id") + F.col("pos")).alias("mark_id"), F.col("col").alias("record_json"))
-            .repartition("mark_id")
-        )
+        marks = read_marks_files(spark, marks_file)
     else:
         marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
     records = parse_marks(marks).checkpoint()
@@ -213,16 +221,25 @@ def encode_text(text: Column | str, alphabet: str) -> Column:
 
 
 def ocr_dataset_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, alphabet_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    alphabet_file: str | None = None,
+    marks_file: str | None = None,
 ) -> DataFrame:
     """Write the text network's training set, and a report of the broken records, bad boxes and missing texts.
 
-    A plate gives two samples: its outline, and its bounding box, in which the text appears tilted.
+    A plate gives two samples: its outline, and its bounding box, in which the text appears tilted. ``marks_file``
+    names annotation files to take instead of the stored records.
     """
     shared_dir = ensure_checkpoint_dir(spark)
     run_dir = next_version(spark, out_dir or f"{shared_dir}/text-samples-{uuid4().hex}")
     alphabet = read_alphabet(spark, alphabet_file)
-    records = parse_marks(spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")).checkpoint()
+    if marks_file:
+        marks = read_marks_files(spark, marks_file)
+    else:
+        marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    records = parse_marks(marks).checkpoint()
     plates = records.select("mark_id", "file_path", F.inline("plates"))
 
     broken = records.where(F.col("status") != "ok").select("mark_id", F.col("status").alias("reason"))
@@ -307,10 +324,18 @@ def detector_targets(records: DataFrame, images: DataFrame, *kept: str) -> DataF
     )
 
 
-def detection_targets_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the detector's training targets, and return each plate's box, label and number of mask pixels."""
+def detection_targets_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, marks_file: str | None = None
+) -> DataFrame:
+    """Write the detector's training targets, and return each plate's box, label and number of mask pixels.
+
+    ``marks_file`` names annotation files to take instead of the stored records.
+    """
     run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/targets-{uuid4().hex}")
-    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    if marks_file:
+        marks = read_marks_files(spark, marks_file)
+    else:
+        marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
     targets = detector_targets(parse_marks(marks), images)
     targets.write.parquet(f"{run_dir}/targets")

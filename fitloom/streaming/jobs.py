@@ -69,7 +69,7 @@ def _thin_out_copies(stream: DataFrame, id_column: str) -> DataFrame:
 def stream_mean_reward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every agent's mean episode reward per phase up to date as its steps arrive."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/mean-reward-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/agent_steps.parquet", f"{out_dir}/input")
+    source, files_per_batch = streamable_folder(spark, f"{data_dir}/agent_steps.parquet", out_dir)
     updates = (
         spark.readStream.schema(AGENT_STEPS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -90,7 +90,7 @@ def stream_mean_reward(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_rollout_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge arriving rollouts into a stored table of the visits and summed outcomes of every search node."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/rollout-stats-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/search_rollouts.parquet", f"{out_dir}/input")
+    source, files_per_batch = streamable_folder(spark, f"{data_dir}/search_rollouts.parquet", out_dir)
     updates = (
         spark.readStream.schema(SEARCH_ROLLOUTS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -112,7 +112,7 @@ def stream_plate_reading(
 ) -> DataFrame:
     """Keep every photo's plate string current as its detections arrive. Only decoded texts enter the state."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/plate-stream-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/plate_detections.parquet", f"{out_dir}/input")
+    source, files_per_batch = streamable_folder(spark, f"{data_dir}/plate_detections.parquet", out_dir)
     detections = spark.readStream.schema(PLATE_DETECTIONS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     updates = photo_readings(detections, read_alphabet(spark, alphabet_file))
     readings = BatchTable(spark, f"{out_dir}/readings", updates.schema, ["file_path"])
@@ -128,7 +128,7 @@ def stream_best_epoch(spark: SparkSession, data_dir: str, out_dir: str | None =
     kept, and the trainings that a batch touches are ranked again.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/best-epoch-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/loss_log.parquet", f"{out_dir}/input")
+    source, files_per_batch = streamable_folder(spark, f"{data_dir}/loss_log.parquet", out_dir)
     entries = (
         spark.readStream.schema(LOSS_LOG)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -165,7 +165,7 @@ def stream_replay_buffer(
     survive reaches the task that ranks a hot agent.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/replay-buffer-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/agent_steps.parquet", f"{out_dir}/input")
+    source, files_per_batch = streamable_folder(spark, f"{data_dir}/agent_steps.parquet", out_dir)
     steps = spark.readStream.schema(AGENT_STEPS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     pushed = steps.where(F.col("phase") == "train").select("agent_id", *STEP_ORDER, *TRANSITION_COLUMNS)
     buffers = BatchTable(spark, f"{out_dir}/buffers", f"{pushed.schema.toDDL()}, age int", bucket_by="agent_id")
@@ -197,7 +197,7 @@ def stream_card_count(spark: SparkSession, data_dir: str, out_dir: str | None =
     log never ends must not have to fit one task.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/card-count-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/card_draws.parquet", f"{out_dir}/input")
+    source, files_per_batch = streamable_folder(spark, f"{data_dir}/card_draws.parquet", out_dir)
     draws = spark.readStream.schema(CARD_DRAWS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     cards = draws.select(
         "table_id",
@@ -346,7 +346,7 @@ def stream_linreg_scoring(
         estimator.fit(spark.read.schema(FEATURE_VECTORS).parquet(table_path)).save(next_version(spark, model_dir))
     model = GradientRegressionModel.load(latest_version(spark, model_dir, SAVED_STAGE)).setOutputCol("prediction")
 
-    source, files_per_batch = streamable_folder(spark, table_path, f"{out_dir}/input")
+    source, files_per_batch = streamable_folder(spark, table_path, out_dir)
     vectors = spark.readStream.schema(FEATURE_VECTORS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     predictions = model.transform(vectors.where(F.col("response").isNull())).select("vec_id", "prediction")
     writer = predictions.writeStream.format("parquet").option("path", f"{out_dir}/predictions")
@@ -379,7 +379,7 @@ def stream_lsh_matches(
     def match(arrived: DataFrame, batch_id: int) -> None:
         matches.commit(model.matchIndex(arrived, index, threshold, "vec_id"), batch_id)
 
-    source, files_per_batch = streamable_folder(spark, table_path, f"{out_dir}/input")
+    source, files_per_batch = streamable_folder(spark, table_path, out_dir)
     vectors = spark.readStream.schema(FEATURE_VECTORS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     writer = vectors.where(F.col("response").isNull()).writeStream.foreachBatch(match)
     writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()

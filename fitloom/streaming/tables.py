@@ -24,14 +24,15 @@ def stream_pattern(spark: SparkSession, table_path: str) -> str:
     return f"{table_path[:-1]}[{table_path[-1]}]" if is_file else table_path
 
 
-def streamable_folder(spark: SparkSession, table_path: str, staging_dir: str) -> tuple[str, int]:
+def streamable_folder(spark: SparkSession, table_path: str, out_dir: str) -> tuple[str, int]:
     """The folder from which to stream a table, and its files per batch: a third of them, at most 10,000.
 
     A batch is at least one file. So a table that starts with too few files for several batches is copied in smaller
-    ones to ``staging_dir``, by a stream that also picks up the files that are added later. Others stream in place.
+    ones to ``out_dir``, by a stream that also picks up the files that are added later. Others stream in place.
     """
-    n_files = spark.read.format("binaryFile").load(table_path).count()
-    if n_files < N_BATCHES or matching_paths(spark, staging_dir):
+    staging_dir, n_files = f"{out_dir}/input", spark.read.format("binaryFile").load(table_path).count()
+    has_started = matching_paths(spark, f"{out_dir}/checkpoint/offsets/[0-9]*")
+    if matching_paths(spark, staging_dir) or (not has_started and 0 < n_files < N_BATCHES):
         table = spark.read.parquet(table_path)
         (
             spark.readStream.schema(table.schema)

@@ -34,6 +34,8 @@ def test_a_file_with_one_json_array_is_read_record_by_record(spark, tmp_path):
     statuses = [row[1:4] for row in rows_of(parsed)]
     assert statuses == [("ok", "a.jpg", 2), ("no_nums", "b.jpg", None), ("bad_json", None, None)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/*/plates").select("plate_no", "text")) == [(1, "A000AA00")]
+    samples = plates.ocr_dataset_build(spark, "", marks_file=f"{tmp_path}/marks.json")
+    assert rows_of(samples.select("boxed", "plate_text")) == [(False, "A000AA00"), (True, "A000AA00")]
 
 
 def test_every_record_and_plate_is_a_sample_or_reported_as_left_out(spark, awkward, tmp_path):

@@ -120,6 +120,19 @@ def test_a_batch_of_one_key_reads_and_writes_only_its_bucket(spark, sample, tmp_
     assert others and {path.parent.name for path in written} == {own_bucket}
 
 
+def test_an_inbox_may_start_empty_and_lose_its_old_files(spark, awkward, tmp_path):
+    rollouts, inbox = pq.read_table(f"{awkward}/search_rollouts.parquet"), tmp_path / "search_rollouts.parquet"
+    run_job = partial(streams.stream_rollout_stats, spark, str(tmp_path), f"{tmp_path}/job")
+    inbox.mkdir()
+    assert run_job().isEmpty()
+    for part in (rollouts[:50], rollouts[50:99], rollouts[99:]):
+        deliver(part, inbox)
+    run_job()
+    (inbox / "0.parquet").unlink()
+    assert_matches_sql(run_job(), streams_sql.NODE_STATISTICS, awkward)
+    assert n_batches(tmp_path / "job") == 3
+
+
 def test_a_run_keeps_no_evicted_steps_and_no_finished_shoes(spark, sample, tmp_path):
     buffered = streams.stream_replay_buffer(spark, sample, f"{tmp_path}/a", capacity=20).count()
     n_cards = streams.stream_card_count(spark, sample, f"{tmp_path}/b").agg(F.sum("n_cards")).first()[0]
