@@ -227,15 +227,8 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_r
     )
 
 
-def simhash_components(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """For every row its ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
-
-    Fingerprints link at ``max_distance`` or fewer differing bits. Null, empty and blank texts have fingerprint 0 and
-    link like any other. Repeated rows are repeated in the result. A null id links too but names no component. Columns
-    other than ``doc_id`` and ``text`` are ignored.
-    """
+def _linked(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``fingerprint`` of each row, the ``root`` of each linked fingerprint, and each root's ``component_id``."""
 
     @F.arrow_udf("bigint")
     def fingerprint_of(texts: pa.Array) -> pa.Array:
@@ -246,20 +239,31 @@ def simhash_components(
     hashed = docs.select("doc_id", fingerprint_of(utf8).alias("fingerprint")).checkpoint()
     distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
 
-    roots = connected_components(near_links(distinct.select("fingerprint"), max_distance, tile_rows))
+    roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))
     roots = roots.withColumnRenamed("node", "fingerprint")
-    own_root = F.coalesce("root", "fingerprint").alias("root")
-    # Dealt anew so that adaptive execution can split the join for a component that holds much of the corpus.
     component_ids = (
         distinct.join(roots, "fingerprint", "left")
-        .groupBy(own_root)
+        .groupBy(F.coalesce("root", "fingerprint").alias("root"))
         .agg(F.min("first_id").alias("component_id"))
-        .repartition(F.xxhash64("root"))
     )
+    return hashed, roots, component_ids
+
+
+def simhash_components(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """For every row its ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
+
+    Fingerprints link at ``max_distance`` or fewer differing bits. Null, empty and blank texts have fingerprint 0 and
+    link like any other. Repeated rows are repeated in the result. A null id links too but names no component. Columns
+    other than ``doc_id`` and ``text`` are ignored.
+    """
+    hashed, roots, component_ids = _linked(docs, shingle_words, max_distance)
+    # The ids are dealt anew so that adaptive execution can split the join for a component with much of the corpus.
     return (
         hashed.join(roots, "fingerprint", "left")
-        .select("doc_id", "fingerprint", own_root)
-        .join(component_ids, "root")
+        .select("doc_id", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+        .join(component_ids.repartition(F.xxhash64("root")), "root")
         .drop("root")
     )
 
@@ -271,12 +275,13 @@ def drop_near_duplicates(
 
     Of rows that repeat an id and a text, one stays. Other rows without an id cannot be told apart, so they all stay.
     """
-    components = simhash_components(docs, shingle_words, max_distance)
-    duplicates = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    _, _, component_ids = _linked(docs, shingle_words, max_distance)
+    keepers = component_ids.select(F.col("component_id").alias("doc_id")).distinct().withColumn("kept", F.lit(True))
     repeats = Window.partitionBy("doc_id", "text_hash").orderBy("doc_id")
     return (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document"))
-        .join(duplicates, "doc_id", "left_anti")
+        .join(keepers, "doc_id", "left")
+        .where(F.col("kept") | F.col("doc_id").isNull())
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
         .select("document.*")
