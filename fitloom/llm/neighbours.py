@@ -115,13 +115,14 @@ def _descend(graph: DataFrame, circles: DataFrame, n_blocks: int, width: int, de
 
     floor = F.coalesce(F.get("edges.score", degree - 1), F.lit(-math.inf))
     best_first = Window.partitionBy("node").orderBy(F.desc("score"), "neighbour")
+    n_tasks = min(n_blocks, int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # A vector travels once to each block of pivots that wants it, not once per circle.
     proposals = (
-        circles.groupBy(F.col("member").alias("node"), F.pmod(F.xxhash64("pivot"), F.lit(n_blocks)).alias("block"))
+        circles.groupBy(F.col("member").alias("node"), F.pmod(F.hash("pivot"), F.lit(n_blocks)).alias("block"))
         .agg(F.collect_list(F.struct("pivot", "fresh")).alias("seats"))
         .join(graph.select("node", "vector", floor.alias("floor")), "node")
-        .repartitionById(n_blocks, F.col("block").cast("int"))
-        .groupBy(F.col("block").cast("int"))
+        .repartitionById(n_tasks, "block")
+        .groupBy("block")
         .applyInArrow(compare_members, _EDGE_SCHEMA)
         .groupBy("node", "neighbour")
         .agg(F.max("score").alias("score"))
