@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm.licence_templates import LEAD_INS, LOOK_ALIKES, TEMPLATES
-from fitloom.operators.skew import spread_small_scan
 from fitloom.storage import ensure_checkpoint_dir
 
 UNKNOWN = "unknown"
@@ -232,5 +231,4 @@ def document_licences(
 ) -> DataFrame:
     """Train the paragraph classifier, and give every document its confirmed licence families."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    classifier = train_classifier(docs, background_paragraphs=background_paragraphs)
-    return scan_licences(spread_small_scan(docs, "doc_id"), classifier)
+    return scan_licences(docs, train_classifier(docs, background_paragraphs=background_paragraphs))
