@@ -4,7 +4,7 @@ Sources share a budget of words by weight. None is repeated more than a limit al
 others, again by weight. Within a source every document expects the same number of copies. These are summed along the
 documents, one random offset is added, and a document is emitted once for each integer that its stretch of the sum
 crosses. So it gets its expectation rounded up or down, and since the documents are lined up by size, the words taken
-from a source differ from its target by less than its largest document.
+from a source differ from its target by less than its largest document, plus a rounding of 3e-8 of its size.
 
 The sums run over range-partitioned blocks of narrow rows, so a hot source is spread over tasks, and there may be any
 number of sources. Draws are hashes of the seed, and the sums are integers, so reruns and retries agree.

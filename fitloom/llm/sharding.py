@@ -121,10 +121,11 @@ def write_shards(
     )
 
     points = located.groupBy(*_CURVE_KEY.names).agg(F.count("*").alias("n_rows"), F.sum("weight").alias("weight"))
+    # Integer division, since a rounded quotient could put the last rows of a huge table beyond the last run.
     weight_before = (F.col("load") - F.col("weight")).cast("decimal(19,0)")
     runs = (
         running_sums(points, [], _CURVE_KEY.names, {"rows": F.col("n_rows"), "load": F.col("weight")})
-        .groupBy(F.floor(weight_before * n_runs / F.col("load_total")).cast("int").alias("run"))
+        .groupBy(F.call_function("div", weight_before * n_runs, F.col("load_total")).cast("int").alias("run"))
         .agg(
             F.min(F.struct(*_CURVE_KEY.names)).alias("first_key"),
             F.min(F.col("rows") - F.col("n_rows")).alias("rows_before"),
