@@ -84,6 +84,7 @@ def test_rows_in_any_order_count_once_through_restarts_and_a_crash(spark, config
     run_job = partial(job, spark, str(tmp_path), f"{tmp_path}/job")
     result = run_with_a_crash(run_job, pq.read_table(f"{awkward}/{table}.parquet"), tmp_path / f"{table}.parquet")
     assert_matches_sql(result, sql, awkward)
+    assert n_batches(tmp_path / "job") > 2
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -212,7 +213,7 @@ def test_matching_resumes_against_the_same_collection_without_repeating_pairs(sp
         streams.stream_lsh_matches(spark, awkward, str(tmp_path))
     resumed = rows_of(streams.stream_lsh_matches(spark, awkward, str(tmp_path)))
     assert resumed and resumed == rows_of(streams.stream_lsh_matches(spark, awkward))
-    assert len(list(tmp_path.glob("collection/version-*"))) == 1
+    assert len(list(tmp_path.glob("collection/version-*"))) == 1 and n_batches(tmp_path) == 3
 
 
 def test_a_batch_table_upserts_merges_and_supersedes_a_repeated_batch(spark, tmp_path):
