@@ -4,6 +4,7 @@ A neighbour of a neighbour is likely to be a neighbour. In each pass the edges a
 neighbours in both directions are compared with each other, and each keeps the best that it has met. A query then walks
 the graph with a beam: it scores the links of the nodes that newly entered the beam until its best results stand still.
 Recall is measured against brute force on a bounded sample of the queries, and the beam widens while it falls short.
+Should the widest beam not do, the queries are compared with every block of nodes, which is exact.
 
 There is one graph over all rows, and it stays a table. Tasks see blocks of bounded size, equal vectors share a node,
 and a hub's incoming edges are thinned before they are shuffled. Every pass ends in a reliable checkpoint.
@@ -35,6 +36,7 @@ _ENTRY_NODES = 32
 _BLOCK_NUMBERS = 1 << 18
 _REQUEST_BYTES_PER_TASK = 64 << 20
 _EDGE_SCHEMA = "node bigint, neighbour bigint, score double"
+_FOUND_SCHEMA = "query_id bigint, distance double, node bigint"
 
 EXACT_NEIGHBOURS_SQL = """
 WITH usable AS (
@@ -213,7 +215,7 @@ def _step(graph: NeighbourGraph, walks: DataFrame, reached: DataFrame, k: int, b
     found = (
         requests.groupBy("block", "lane")
         .cogroup(blocks.groupBy("block", "lane"))
-        .applyInArrow(score_requests, "query_id bigint, distance double, node bigint")
+        .applyInArrow(score_requests, _FOUND_SCHEMA)
         .groupBy("query_id")
         .agg(F.collect_list(F.struct("distance", "node")).alias("found"))
     )
@@ -226,6 +228,46 @@ def _step(graph: NeighbourGraph, walks: DataFrame, reached: DataFrame, k: int, b
     )
 
 
+def _sweep(graph: NeighbourGraph, walks: DataFrame, k: int) -> DataFrame:
+    """Give each query the exact ``beam`` of its k + 1 best nodes. A task has one lane of queries and one block."""
+    width, n_blocks = graph.width, graph.n_blocks
+
+    def best_in_block(askers: pa.Table, block: pa.Table) -> pa.Table:
+        block = block.sort_by("node")
+        vectors, queries = to_matrix(block["vector"], width), to_matrix(askers["vector"], width)
+        best = np.empty((len(queries), min(k + 1, len(vectors))), np.int64)
+        distances = np.empty(best.shape)
+        for some in np.array_split(np.arange(len(queries)), 1 + len(queries) * len(vectors) // _BLOCK_NUMBERS):
+            to_all = -np.einsum("ij,kj->ik", queries[some], vectors)
+            best[some] = to_all.argsort(axis=1, kind="stable")[:, : k + 1]
+            distances[some] = np.take_along_axis(to_all, best[some], axis=1)
+        query_ids, nodes = np.repeat(askers["query_id"].to_numpy(), best.shape[1]), block["node"].take(best.ravel())
+        return pa.table({"query_id": query_ids, "distance": distances.ravel(), "node": nodes})
+
+    n_lanes = 1 + walks.count() * width // _BLOCK_NUMBERS
+    askers = walks.select(
+        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
+        F.pmod(F.hash("query_id"), F.lit(n_lanes)).alias("lane"),
+        "query_id",
+        "vector",
+    )
+    blocks = graph.nodes.select(
+        F.pmod(F.hash("node"), F.lit(n_blocks)).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane"),
+        "node",
+        "vector",
+    )
+    return (
+        askers.groupBy("block", "lane")
+        .cogroup(blocks.groupBy("block", "lane"))
+        .applyInArrow(best_in_block, _FOUND_SCHEMA)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "node")))
+        .where(F.col("rank") <= k + 1)
+        .groupBy("query_id")
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "node"))).alias("beam"))
+    )
+
+
 def _nearest_rows(graph: NeighbourGraph, walks: DataFrame, k: int) -> DataFrame:
     """The k best rows in each beam. Of equal vectors only the k + 1 with the smallest ids can be among them."""
     equal = Window.partitionBy("vector").orderBy("vec_id")
@@ -276,7 +318,8 @@ def search(
     Returns ``query_id``, ``rank`` from 1, ``vec_id``, the exact ``score`` in double precision, and the
     ``measured_recall`` of the search. The row with the query's id is left out, ties go to the smaller id, and fewer
     than k candidates are all returned. Unusable queries and an empty index give no rows, and a repeated query counts
-    once. Queries need not be indexed. If even the widest beam misses ``recall``, a warning says so.
+    once. Queries need not be indexed. If even the widest beam misses ``recall``, the search ends with an exact sweep
+    over all nodes and warns of its cost.
     """
     queries, _ = with_vectors(queries, graph.width)
     empty_beam = F.array().cast("array<struct<distance:double,node:bigint>>")
@@ -290,7 +333,7 @@ def search(
     n_true = thresholds.agg(F.sum("n_true")).first()[0]
 
     # A walk starts at a few fixed nodes and, if the query's vector is indexed, at its own node.
-    entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(_ENTRY_NODES).collect()
+    entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(max(_ENTRY_NODES, k + 1)).collect()
     own_links = F.coalesce(F.array_append("links", F.col("node")), F.array())
     first_links = F.concat(own_links, F.lit([entry.node for entry in entries]).cast("array<bigint>"))
     reached = walks.join(graph.nodes, "vector", "left").select("query_id", first_links.alias("links"))
@@ -310,7 +353,8 @@ def search(
         reached = frontier.join(graph.nodes, "node").select("query_id", "links")
 
     if measured < recall:
-        warnings.warn(f"recall is {measured:.3f} with the widest beam; raise the graph's degree", stacklevel=2)
+        warnings.warn(f"recall is {measured:.3f} with the widest beam, so all nodes are compared", stacklevel=2)
+        nearest, measured = _nearest_rows(graph, _sweep(graph, walks, k), k), 1.0
     return nearest.withColumn("measured_recall", F.lit(measured))
 
 

@@ -1,5 +1,6 @@
 """The neighbour graph and the quantised duplicate search against brute force."""
 
+import dataclasses
 import math
 
 import numpy as np
@@ -54,6 +55,23 @@ def test_a_narrow_beam_widens_among_hubs_clusters_and_copies(spark, tmp_path, ma
     assert [row.vec_id for row in neighbours.search(graph, queries, 1).collect()] == [(vectors @ outsider).argmax()]
 
 
+def test_a_graph_too_sparse_to_walk_ends_in_an_exact_sweep(spark, tmp_path, monkeypatch):
+    vectors = np.random.default_rng(3).integers(-3, 4, (600, 12)).astype(float)
+    vectors[::7] = vectors[0]
+    data_dir = store(tmp_path, range(600), vectors.tolist(), [0] * 600)
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    graph = neighbours.build_graph(embeddings, degree=2, max_passes=1)
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    monkeypatch.setattr(neighbours, "MAX_BEAM_WIDTH", 21)
+    monkeypatch.setattr(neighbours, "_BLOCK_NUMBERS", 128)
+    with pytest.warns(UserWarning, match="all nodes are compared"):
+        found = neighbours.search(graph, queries, 20, beam_width=21)
+    assert_matches_sql(found.drop("measured_recall"), neighbours.EXACT_NEIGHBOURS_SQL, data_dir)
+
+    unlinked = dataclasses.replace(graph, nodes=graph.nodes.withColumn("links", F.slice("links", 1, 0)))
+    assert neighbours.search(unlinked, queries, 50, recall=0).count() == 30 * 50
+
+
 def test_few_odd_rows_give_the_exact_ranking(spark, tmp_path):
     vectors = [*UNUSABLE, [1, 0, 0], [1, 0, 0], [1, 5, 0], [1, 0, 0], [-2, 0, 0], [0, 0, 3], [1e30, 1e30, 0]]
     data_dir = store(tmp_path, range(-100, 160, 20), vectors, [None] * 13)
