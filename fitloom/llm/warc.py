@@ -9,8 +9,10 @@ Archives are gzip files with a member per record. Spark writes and reads them, s
 reaches, and a failed task leaves no partial file.
 """
 
+import base64
 import gzip
 import io
+import re
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -32,6 +34,8 @@ _RECORD_SCHEMA = pa.schema(
 )
 _BATCH_BYTES = 8 << 20
 _COMPRESSION_LEVEL = 4
+_BASE32_SHA1 = re.compile(r"sha-?1:([a-z2-7]{32})")
+_END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n|\Z")
 
 STORED_PAGES_SQL = """
 WITH measured AS (
@@ -158,23 +162,32 @@ def write_archives(
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
-    """For each record of a plain or gzipped file: its fields by lower-case name, its HTTP headers and its payload."""
+    """For each record of a plain or gzipped file: its fields by lower-case name, its HTTP headers and its payload.
+
+    Folded fields are joined. Most crawlers spell a payload's SHA-1 in base 32, which is turned into hexadecimal.
+    """
     stream = gzip.GzipFile(fileobj=io.BytesIO(archive)) if archive[:2] == b"\x1f\x8b" else io.BytesIO(archive)
     for version in stream:
         if not version.strip():
             continue
         if not version.startswith(b"WARC/"):
             raise ValueError(f"expected a WARC record, found {version[:40]!r}")
-        fields = {}
-        while line := stream.readline().strip():
-            name, _, value = line.decode(errors="replace").partition(":")
+        fields, name = {}, ""
+        while line := stream.readline().rstrip().decode(errors="replace"):
+            if fields and line[0] in " \t":
+                value = f"{fields[name.lower()]} {line.lstrip()}"
+            else:
+                name, _, value = line.partition(":")
             fields[name.lower()] = value.strip(" \t")
+        if digest := fields.get("warc-payload-digest", "").lower():
+            base32 = _BASE32_SHA1.fullmatch(digest)
+            fields["warc-payload-digest"] = f"sha1:{base64.b32decode(base32[1].upper()).hex()}" if base32 else digest
         block = stream.read(int(fields["content-length"]))
         if len(block) < int(fields["content-length"]):
             raise ValueError(f"record {fields.get('warc-record-id')} is cut short")
         if fields.get("content-type", "").startswith("application/http"):
-            status, blank_line, payload = block.partition(b"\r\n\r\n")
-            yield fields, status + blank_line, payload
+            payload_start = _END_OF_HTTP_HEADERS.search(block).end()
+            yield fields, block[:payload_start], block[payload_start:]
         else:
             yield fields, b"", block
 
@@ -183,7 +196,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The response and revisit records of the archives under ``path``, a task per file or several.
 
     Besides the columns of a capture there are ``record_type``, ``record_id``, ``stated_digest`` and
-    ``refers_to_record``. A revisit's payload is null. A damaged archive stops the job, naming the file.
+    ``refers_to_record``. A revisit's payload is null, and a response that states no digest gets its payload's SHA-1.
+    A damaged archive stops the job, naming the file.
     """
 
     def split_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,6 +217,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
 
     fields = F.col("fields")
+    payload = F.when(fields["warc-type"] == "response", F.col("payload"))
     return (
         spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
         .select("path", "content")
@@ -213,10 +228,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             fields["warc-target-uri"].alias("url"),
             fields["warc-date"].alias("date"),
             "http_headers",
-            F.when(fields["warc-type"] == "response", F.col("payload")).alias("payload"),
+            payload.alias("payload"),
             fields["warc-type"].alias("record_type"),
             fields["warc-record-id"].alias("record_id"),
-            fields["warc-payload-digest"].alias("stated_digest"),
+            F.coalesce(fields["warc-payload-digest"], F.concat(F.lit("sha1:"), F.sha1(payload))).alias("stated_digest"),
             fields["warc-refers-to"].alias("refers_to_record"),
         )
     )

@@ -1,5 +1,6 @@
 """Archives by exact round trip, and their bytes against the format. All pages here are made up."""
 
+import base64
 import hashlib
 import zlib
 from collections import Counter
@@ -93,6 +94,23 @@ def test_merging_crawls_stores_a_shared_payload_once(spark, tmp_path):
     assert rows_of(merged.select("page_id", "refers_to")) == [(1, 4), (2, 4), (3, 4), (4, None)]
 
 
+def test_revisits_of_other_crawlers_find_their_responses(spark, tmp_path):
+    def record(kind: str, url: str, more_fields: str, block: bytes) -> bytes:
+        fields = f"WARC-Type: {kind}\r\nWARC-Target-URI: {url}\r\nContent-Type: application/http\r\n{more_fields}"
+        return f"WARC/1.0\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    own, other, status = LARGE.encode(), b"<p>one\r\n\r\ntwo</p>", b"HTTP/1.0 200 OK\n\n"
+    in_base32 = base64.b32encode(hashlib.sha1(own).digest()).decode()
+    warc.write_archives(warc.as_captures(spark.createDataFrame([(1, "own", LARGE)], PAGES)), str(tmp_path / "own"))
+    (tmp_path / "foreign.warc").write_bytes(
+        record("revisit", "folded", f"WARC-Payload-Digest:\r\n\tsha1:{in_base32}\r\n", status)
+        + record("response", "undigested", "", status + other)
+        + record("revisit", "capitals", f"WARC-Payload-Digest: SHA1:{hashlib.sha1(other).hexdigest().upper()}\r\n", b"")
+    )
+    resolved = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path))).select("url", "payload")
+    assert dict(resolved.collect()) == {"own": own, "folded": own, "undigested": other, "capitals": other}
+
+
 def test_a_cut_archive_is_named(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 50\r\n\r\nshort")
     with pytest.raises(PythonException, match="cut.warc"):
