@@ -35,7 +35,7 @@ SHARES = (
     "doubled_words",
     "repeated_word_triples",
     "repeated_lines",
-    "unfinished_lines",
+    "unfinished_sentences",
 )
 N_STATISTICS = len(LENGTHS) + len(SHARES)
 SHRINKAGE = 0.1
@@ -45,6 +45,8 @@ _CAPITAL, _DIGIT, _SENTENCE_MARK, _SYMBOL, _OTHER = range(5)
 _MIN_VARIANCE = 1e-3
 # Every text is measured as if it held this much unremarkable prose as well, so that a few words are weak evidence.
 _PLAIN_WORDS, _PLAIN_CHARS = 10, 60
+# Repeating about one sentence, such as a heading or a refrain, is no fault even if it makes up much of a short text.
+_FREE_REPEATED_WORDS, _FREE_REPEATED_CHARS = 20, 120
 
 
 @cache
@@ -68,6 +70,7 @@ def text_statistics(text: str, character_kinds: np.ndarray) -> np.ndarray:
     kinds = np.bincount(character_kinds[np.frombuffer(text.encode("utf-32-le"), np.uint32)], minlength=_OTHER)
     words = text.lower().split()
     lines = [line for line in map(str.strip, text.splitlines()) if line]
+    unfinished = [line for line in lines if not line.endswith(_SENTENCE_ENDS)]
     word_counts, triples = Counter(words), set(zip(words, words[1:], words[2:]))
     n_words, n_chars = len(words) + _PLAIN_WORDS, len(text) + _PLAIN_CHARS
     lengths = [n_chars, n_chars / n_words]
@@ -76,9 +79,9 @@ def text_statistics(text: str, character_kinds: np.ndarray) -> np.ndarray:
         (len(words) - len(word_counts)) / n_words,
         max(word_counts.values(), default=0) / n_words,
         sum(map(eq, words, words[1:])) / n_words,
-        (max(len(words) - 2, 0) - len(triples)) / n_words,
-        (sum(map(len, lines)) - sum(map(len, set(lines)))) / n_chars,
-        sum(len(line) for line in lines if not line.endswith(_SENTENCE_ENDS)) / n_chars,
+        max(len(words) - 2 - len(triples) - _FREE_REPEATED_WORDS, 0) / n_words,
+        max(sum(map(len, lines)) - sum(map(len, set(lines))) - _FREE_REPEATED_CHARS, 0) / n_chars,
+        sum(len(line) - 1 - max(map(line.rfind, _SENTENCE_ENDS)) for line in unfinished) / n_chars,
     ]
     return np.concatenate([np.log(lengths), np.arcsin(np.sqrt(shares))])
 

@@ -66,6 +66,18 @@ def test_junk_at_the_end_of_a_long_text_counts(spark, model):
     assert rows_of(quality.drop_low_quality(docs, model)) == [(1, clean, "mine", 3)]
 
 
+def test_a_footer_or_a_trailing_word_is_not_measured_like_junk():
+    def shares(text: str) -> dict[str, float]:
+        statistics = quality.text_statistics(text, quality._character_kinds())
+        return dict(zip(quality.SHARES, np.sin(statistics[len(quality.LENGTHS) :]) ** 2))
+
+    heading, body = "Notes on the river walk, written down in May.", "We set out early. The path was dry."
+    with_footer, looped = shares(f"{heading}\n{body}\n{heading}"), shares(f"{heading}\n" * 30)
+    assert with_footer["repeated_lines"] == with_footer["repeated_word_triples"] == 0
+    assert min(looped["repeated_lines"], looped["repeated_word_triples"]) > 0.8
+    assert shares(f"{body} Bye")["unfinished_sentences"] < 0.05 < shares(body.replace(".", ""))["unfinished_sentences"]
+
+
 def test_odd_rows_get_scores(odd_documents, odd_rows, model):
     rows = model.transform(quality.with_statistics(odd_documents.withColumn("score", F.lit("old")))).collect()
     assert len(rows) == len(odd_rows)
