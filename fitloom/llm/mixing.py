@@ -12,7 +12,7 @@ number of sources. Draws are hashes of the seed, and the sums are integers, so r
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.ordering import running_sums
@@ -26,6 +26,7 @@ SEED = 1234
 _WORD = r"[^\x20\x09-\x0D]+"
 # Expected copies are counted in these parts of one, which leaves room for 5e11 copies from a source.
 _ONE_COPY = 1 << 24
+_COPIES_PER_PORTION = 1024
 
 SOURCE_SIZES_SQL = r"""
 WITH sized AS (
@@ -115,23 +116,31 @@ def mix(
 ) -> DataFrame:
     """Each row, with all its columns and its own id, as often as ``plan_mix`` says.
 
-    The copies of rows that repeat id, source and text are all made from one of them. Texts are shuffled once, before
-    they are multiplied.
+    Texts are joined with the plan before they are multiplied. The copies of rows that repeat id, source and text are
+    all made from one of them, in portions that are spread over the tasks, so a row may be repeated any number of times.
     """
+    copies, is_repeated = F.col("copies"), F.col("n_rows") > 1
     wanted = (
         plan_mix(docs, weights, budget, max_repeats, seed)
-        .where(F.col("copies") > 0)
         .groupBy(F.struct("doc_id", "content_hash").alias("key"))
-        .agg(F.sum("copies").alias("copies"))
+        .agg(F.sum(copies).alias("copies"), F.count("*").alias("n_rows"))
+        .where(copies > 0)
+        .checkpoint()
     )
     key = F.struct("doc_id", F.xxhash64("source", "text").alias("content_hash"))
-    return (
-        docs.select(key.alias("key"), F.struct("*").alias("document"))
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-        .join(wanted, "key")
-        .select("document", F.explode(F.when(F.col("repeat") == 1, F.sequence(F.lit(1), "copies"))))
-        .select("document.*")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    single = rows.join(wanted.where(~is_repeated), "key").select("document", copies)
+
+    repeated_keys, _ = broadcast_if_small(wanted.where(is_repeated))
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    portions = (
+        rows.join(repeated_keys, "key")
+        .dropDuplicates(["key"])
+        .withColumn("copies_before", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_PORTION))))
+        .repartition(n_partitions, "key", "copies_before")
+        .select("document", F.least(copies - F.col("copies_before"), F.lit(_COPIES_PER_PORTION)).alias("copies"))
     )
+    return single.union(portions).select("document", F.explode(F.sequence(F.lit(1), copies))).select("document.*")
 
 
 def document_mix(

@@ -73,3 +73,11 @@ def test_tables_without_words(spark, no_documents):
     assert mixing.mix(no_documents).collect() == []
     plan = mixing.plan_mix(spark.createDataFrame([(1, None, None), (2, "a", " ")], SOURCED))
     assert rows_of(plan.drop("content_hash")) == [(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0)]
+
+
+def test_the_copies_of_a_much_repeated_row_are_spread_over_tasks(spark, many_partitions):
+    doc_id = F.when(F.col("id") < 100, F.col("id")).alias("doc_id")
+    docs = spark.range(20_000).select(doc_id, F.lit("web").alias("source"), F.lit("two words").alias("text"))
+    mixed = mixing.mix(docs.withColumn("tags", F.create_map(F.lit("kind"), F.lit("mine"))))
+    per_task = mixed.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(n_rows for _, n_rows in per_task) == 30_000 and max(n_rows for _, n_rows in per_task) < 15_000
