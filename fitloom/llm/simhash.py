@@ -18,12 +18,12 @@ from itertools import chain, combinations, islice, tee
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import sum_batches
 from fitloom.operators.components import LINK_SCHEMA, connected_components, local_stars
-from fitloom.operators.skew import spread_small_scan, with_tiles
+from fitloom.operators.skew import broadcast_if_small, spread_small_scan, with_tiles
 from fitloom.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -227,26 +227,25 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_r
     )
 
 
-def _linked(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The ``fingerprint`` of each row, the ``root`` of each linked fingerprint, and each root's ``component_id``."""
-
+def _fingerprint(text: Column, shingle_words: int) -> Column:
     @F.arrow_udf("bigint")
     def fingerprint_of(texts: pa.Array) -> pa.Array:
-        return pa.array([simhash(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
+        return pa.array([simhash(utf8.as_py() or b"", shingle_words) for utf8 in texts], pa.int64())
 
-    ensure_checkpoint_dir(docs.sparkSession)
-    utf8 = F.col("text").cast("string").cast("binary")
-    hashed = docs.select("doc_id", fingerprint_of(utf8).alias("fingerprint")).checkpoint()
-    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    return fingerprint_of(text.cast("string").cast("binary"))
 
+
+def _components(hashed: DataFrame, member: Column, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of each linked ``fingerprint``, and for each root the smallest ``member`` as ``first``."""
+    distinct = hashed.groupBy("fingerprint").agg(F.min(member).alias("first")).checkpoint()
     roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))
     roots = roots.withColumnRenamed("node", "fingerprint")
-    component_ids = (
+    firsts = (
         distinct.join(roots, "fingerprint", "left")
         .groupBy(F.coalesce("root", "fingerprint").alias("root"))
-        .agg(F.min("first_id").alias("component_id"))
+        .agg(F.min("first").alias("first"))
     )
-    return hashed, roots, component_ids
+    return roots, firsts
 
 
 def simhash_components(
@@ -258,34 +257,37 @@ def simhash_components(
     link like any other. Repeated rows are repeated in the result. A null id links too but names no component. Columns
     other than ``doc_id`` and ``text`` are ignored.
     """
-    hashed, roots, component_ids = _linked(docs, shingle_words, max_distance)
+    ensure_checkpoint_dir(docs.sparkSession)
+    hashed = docs.select("doc_id", _fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    roots, firsts = _components(hashed, F.col("doc_id"), max_distance)
     # The ids are dealt anew so that adaptive execution can split the join for a component with much of the corpus.
     return (
         hashed.join(roots, "fingerprint", "left")
         .select("doc_id", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
-        .join(component_ids.repartition(F.xxhash64("root")), "root")
-        .drop("root")
+        .join(firsts.repartition(F.xxhash64("root")), "root")
+        .select("doc_id", "fingerprint", F.col("first").alias("component_id"))
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the smallest id of each component, with all its columns.
+    """Keep exactly one row of each component, that with the smallest id, with all its columns.
 
-    Of rows that repeat an id and a text, one stays. Other rows without an id cannot be told apart, so they all stay.
+    A row is known by its id and its text together, so ids may repeat. Null ids come last, and equal ids go by the hash
+    of their text. Null, empty and blank texts form one component, and an empty table stays empty.
     """
-    _, _, component_ids = _linked(docs, shingle_words, max_distance)
-    keepers = component_ids.select(F.col("component_id").alias("doc_id")).distinct().withColumn("kept", F.lit(True))
-    repeats = Window.partitionBy("doc_id", "text_hash").orderBy("doc_id")
-    return (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document"))
-        .join(keepers, "doc_id", "left")
-        .where(F.col("kept") | F.col("doc_id").isNull())
-        .withColumn("repeat", F.row_number().over(repeats))
-        .where(F.col("repeat") == 1)
-        .select("document.*")
-    )
+    row_key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    ensure_checkpoint_dir(docs.sparkSession)
+    hashed = docs.select(row_key, _fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    _, firsts = _components(hashed.groupBy("key", "fingerprint").count(), F.struct("key", "count"), max_distance)
+    keepers = firsts.select("first.*").checkpoint()
+
+    # Only repeated rows need thinning out, which each task does before they are shuffled together.
+    rows = docs.select(row_key, F.struct("*").alias("document"))
+    repeated_keys, _ = broadcast_if_small(keepers.where(F.col("count") > 1))
+    single = rows.join(keepers.where(F.col("count") == 1), "key")
+    return single.union(rows.join(repeated_keys, "key").dropDuplicates(["key"])).select("document.*")
 
 
 def document_near_duplicates(

@@ -92,5 +92,14 @@ def test_one_document_of_each_group_stays(spark):
     assert Counter((row.doc_id, row.repeat) for row in kept.collect()) == Counter([(2, 7), (5, 7), (None, 7)])
 
 
+def test_repeated_and_missing_ids_leave_one_row_of_each_group(spark, many_partitions):
+    first, second, third, fourth = (prose(seed, 200) for seed in range(4))
+    rows = [(1, first), (2, first), (None, first), (2, second), (3, fourth), (3, fourth + " ")]
+    rows += [(None, third), (None, third), (None, " " + third), (8, None), (7, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    expected = [(1, first), (2, second), (3, fourth), (None, third), (7, "")]
+    assert Counter((row.doc_id, row.text.strip()) for row in kept) == Counter(expected)
+
+
 def test_empty_table(no_documents):
     assert simhash.drop_near_duplicates(no_documents).collect() == []
