@@ -62,15 +62,19 @@ class PieceModel:
         self.is_bpe = trainer.model_type == trainer.BPE
         if not self.is_bpe and trainer.model_type != trainer.UNIGRAM:
             raise ValueError("only unigram and BPE models are supported")
-        if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
-            raise ValueError("user-defined and unused pieces are not supported")
+        if any(piece.type == kinds.UNUSED for piece in model.pieces):
+            raise ValueError("models with unused pieces are not supported")
         self.normalize = SentencePieceProcessor(model_proto=model_bytes).normalize
         self.adds_space = model.normalizer_spec.add_dummy_prefix
         self.unknown_id, self.byte_ids, self.ids, self.scores, surfaces = trainer.unk_id, {}, {}, {}, []
+        self.reserved_ids = {}
         for piece_id, piece in enumerate(model.pieces):
             if piece.type == kinds.NORMAL:
                 self.ids[piece.piece], self.scores[piece.piece] = struct.pack("i", piece_id), piece.score
                 surfaces.append(piece.piece.replace(_SPACE, " ").encode())
+            elif piece.type == kinds.USER_DEFINED:
+                self.reserved_ids[piece.piece] = struct.pack("i", piece_id)
+                surfaces.append(piece.piece.replace(_SPACE, " ").encode())
             elif piece.type == kinds.BYTE:
                 surfaces.append(bytes.fromhex(piece.piece[3:5]))
                 self.byte_ids[surfaces[-1][0]] = struct.pack("i", piece_id)
@@ -83,6 +87,8 @@ class PieceModel:
         self.children, self.spelling = [{}], [""]
         self._link_states({self._insert(piece) for piece in (*self.scores, *set("".join(self.scores)), _STRANGER)})
         self.words = self._word_pattern()
+        longest_first = "|".join(map(re.escape, sorted(self.reserved_ids, key=len, reverse=True)))
+        self.reserved = re.compile(f"({longest_first})")
         self.merges, self.step_scores = _Memo(self._merges), _Memo(self._step_score)
 
     def _insert(self, piece: str) -> int:
@@ -130,6 +136,14 @@ class PieceModel:
         runs = "".join(f"[{re.escape(script)}]+|" for script in scripts)
         return re.compile(f"{_SPACE}*(?:{runs}.)", re.DOTALL)
 
+    def _cut(self, text: str) -> list[str]:
+        """The words of the normalised text. User-defined pieces stand alone, the leftmost and longest first."""
+        normalised = self.normalize(text)
+        if not self.reserved_ids:
+            return self.words.findall(normalised)
+        parts = self.reserved.split(normalised)
+        return [word for part in parts for word in ([part] if part in self.reserved_ids else self.words.findall(part))]
+
     def _merges(self, piece: int) -> list[tuple[str, str, float]]:
         """How BPE builds a piece: at each step the first symbol, the last symbol and the priority of the next merge."""
         symbols, steps = list(self.spelling[piece]), []
@@ -175,6 +189,9 @@ class PieceModel:
         # For each position: the best score, its last piece with that piece's start and ids, and the automaton's state.
         lattice, previous = [(0.0, 0, 0, b"", 0)], ""
         for word in words:
+            if word in self.reserved_ids:
+                yield self.reserved_ids[word]
+                continue
             shared = min(len(word), len(previous), _SHARED_CHARS)
             while not word.startswith(previous[:shared]):
                 shared -= 1
@@ -207,9 +224,7 @@ class PieceModel:
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text of a batch. Every distinct word of the batch is segmented once."""
         numbers = defaultdict(count().__next__)
-        documents = [
-            np.fromiter(map(numbers.__getitem__, self.words.findall(self.normalize(text))), np.int32) for text in texts
-        ]
+        documents = [np.fromiter(map(numbers.__getitem__, self._cut(text)), np.int32) for text in texts]
         words = pa.array(list(numbers), pa.large_string())
         order = pc.sort_indices(words).to_numpy()
         numbers.clear()

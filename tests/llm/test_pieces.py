@@ -55,6 +55,19 @@ def test_a_run_of_unknown_characters_is_one_unknown_piece():
     assert next(pieces.PieceModel(model_bytes).encode(["axyza x"])).tolist() == expected == [1, 0, 1, 2, 0]
 
 
+def test_user_defined_pieces_stay_whole(piece_model):
+    rng, markers = random.Random(2), ["<turn>", "<turn>>", "\n", "▁[sep]"]
+    texts = ["".join(rng.choices([*markers, " [sep]", "<turn", " ", "a", "b", ">"], k=12)) for _ in range(300)]
+    for model_bytes in (Path(piece_model).read_bytes(), unigram_model({"a": -2, "b": -3, "ab": -4, "▁": -1, ">": -5})):
+        extended = sentencepiece_model_pb2.ModelProto.FromString(model_bytes)
+        for marker in markers:
+            extended.pieces.add(piece=marker, type=extended.SentencePiece.USER_DEFINED)
+        model = pieces.PieceModel(extended.SerializeToString())
+        library = SentencePieceProcessor(model_proto=extended.SerializeToString())
+        assert [ids.tolist() for ids in model.encode(texts)] == library.encode(texts)
+        assert list(map(model.decode, model.encode(texts))) == library.decode(library.encode(texts))
+
+
 def test_sample_documents_get_the_librarys_ids(spark, sample, piece_model):
     library = SentencePieceProcessor(model_file=piece_model)
     expected = {row["doc_id"]: library.encode(row["text"]) for row in stored_rows(sample, "documents")}
