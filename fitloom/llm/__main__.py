@@ -1,7 +1,25 @@
 """Run a corpus job from the command line: ``python -m fitloom.llm JOB --data-dir FOLDER [settings]``."""
 
 from fitloom.cli import main
-from fitloom.llm import chat, embedding_dedup, licences, mixing, neighbours, pieces, quality, sharding, simhash, warc
+from fitloom.llm import (
+    chat,
+    embedding_dedup,
+    lexical_search,
+    licences,
+    mixing,
+    neighbours,
+    pieces,
+    pivot_search,
+    quality,
+    sharding,
+    simhash,
+    spelling,
+    warc,
+)
+
+CLEANING = (warc, quality, licences, simhash, embedding_dedup, spelling)
+SEARCHING = (lexical_search, neighbours, pivot_search)
+PACKAGING = (mixing, chat, pieces, sharding)
 
 if __name__ == "__main__":
-    main(modules=(warc, quality, licences, simhash, embedding_dedup, neighbours, mixing, chat, pieces, sharding))
+    main(modules=CLEANING + SEARCHING + PACKAGING)
