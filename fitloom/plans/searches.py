@@ -13,7 +13,7 @@ from fitloom.sources.schemas import SEARCH_ROLLOUTS
 
 
 def node_visits(rollouts: DataFrame) -> DataFrame:
-    """One row per distinct complete rollout and node that it passes. Works on streams too.
+    """One row per distinct complete rollout and node that it passes.
 
     A node is its ``node_path`` and ``depth``, from the root at 0. ``gain`` is the outcome from that node's side and
     ``next_cell`` is where the rollout went on, null where it stopped.

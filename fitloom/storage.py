@@ -9,6 +9,7 @@ import atexit
 import shutil
 import tempfile
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,14 +34,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> int:
+    """Write a job's own note from the driver, and return its modification time in milliseconds."""
+    store, location = file_system(spark, path)
+    stream = store.create(location)
+    stream.write(text.encode())
+    stream.close()
+    return store.getFileStatus(location).getModificationTime()
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its name, so that readers see all of it or nothing."""
+    store, location = file_system(spark, draft)
+    if not store.rename(location, file_system(spark, path)[1]):
+        raise OSError(f"could not commit {path}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern, on any file system that Spark can read.
 
     Meant for a job's own few folders, not for listing data.
     """
-    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
-    return sorted(status.getPath().toString() for status in matches or ())
+    store, location = file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
 
 
 def next_version(spark: SparkSession, folder: str) -> str:

@@ -5,24 +5,23 @@ result. All it knows is kept under ``out_dir``, so calling it again with the sam
 failure, resumes without losing or recounting a row.
 
 The aggregates set no watermark, because a row counts however late it comes and a copy must be recognised however long
-after its original. Their state therefore grows with the distinct input, spread over all partitions by row id; the
-command line keeps it in RocksDB. The other jobs keep their state in bucketed tables, of which a batch reads and writes
-only the buckets that it touches. The replay buffer and the card count forget whatever can no longer matter.
+after its original. Their state therefore grows with the distinct input, spread over all partitions by row; the command
+line keeps it in RocksDB. The other jobs keep their state in bucketed tables, of which a batch reads only the buckets
+that it touches, and to which it adds only what it brings. The replay buffer and the card count forget whatever can no
+longer matter.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.action_values import QLearning
 from fitloom.operators.estimators import SAVED_STAGE
 from fitloom.plans.agents import ALPHA, GAMMA, REPLAY_CAPACITY, STEP_ORDER, TRANSITION_COLUMNS, training_steps
-from fitloom.plans.blackjack import BEST_TOTAL, RESHUFFLE_BELOW, card_weight
+from fitloom.plans.blackjack import BEST_TOTAL, CARD_WEIGHTS, RESHUFFLE_BELOW
 from fitloom.plans.hashing import MATCH_DISTANCE, SAVED_INDEX_SCHEMA, HyperplaneLsh, HyperplaneLshModel
 from fitloom.plans.plates import photo_readings, read_alphabet
 from fitloom.plans.regression import N_FEATURES, GradientRegression, GradientRegressionModel
@@ -36,74 +35,60 @@ from fitloom.sources.schemas import (
     PLATE_DETECTIONS,
     SEARCH_ROLLOUTS,
 )
-from fitloom.storage import (
-    MARK_SUCCESS,
-    SUCCESS_MARKER,
-    ensure_checkpoint_dir,
-    latest_version,
-    matching_paths,
-    next_version,
+from fitloom.storage import SUCCESS_MARKER, ensure_checkpoint_dir, latest_version, matching_paths, next_version
+from fitloom.streaming.logs import MAX_EXPIRED_SHARE, ExpiringLog
+from fitloom.streaming.sources import (
+    MAX_FILES_PER_BATCH,
+    drain,
+    drain_in_order,
+    first_arrivals,
+    stream_files,
+    stream_table,
 )
-from fitloom.streaming.tables import MAX_FILES_PER_BATCH, N_BATCHES, BatchTable, stream_pattern, streamable_folder
+from fitloom.streaming.tables import BatchTable
 
 MAX_DELAY_SECONDS = 3600
-MAX_STEPS_PER_BATCH = 1_000_000_000
+CARD_VALUES = range(1, 11)
 _N_SALTS = 64
 
 
-def _thin_out_copies(stream: DataFrame, id_column: str) -> DataFrame:
-    """Keep one row per id in every Arrow batch.
+def stream_mean_reward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep every agent's mean episode reward per phase up to date as its steps arrive.
 
-    Unlike its batch form, a streaming deduplication shuffles rows as they come, so a row that is delivered millions of
-    times would otherwise flood one task.
+    A batch stores the count and mean of its new episodes, and the table weighs them into those that it holds.
     """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch[id_column], return_index=True)
-            yield batch.take(first_rows)
-
-    return stream.mapInArrow(first_of_each, stream.schema)
-
-
-def stream_mean_reward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every agent's mean episode reward per phase up to date as its steps arrive."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/mean-reward-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/agent_steps.parquet", out_dir)
-    updates = (
-        spark.readStream.schema(AGENT_STEPS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
+    episodes = (
+        stream_table(spark, f"{data_dir}/agent_steps.parquet", AGENT_STEPS, out_dir)
         .where(F.col("done") & (F.abs("reward") < math.inf))
         .select("step_id", "agent_id", "phase", "reward")
-        .transform(_thin_out_copies, "step_id")
-        .dropDuplicates(["step_id"])
-        .groupBy("agent_id", "phase")
-        .agg(F.count("*").alias("n_episodes"), F.avg("reward").alias("mean_reward"))
     )
-    means = BatchTable(spark, f"{out_dir}/means", updates.schema, ["agent_id", "phase"])
-    writer = updates.writeStream.outputMode("update").foreachBatch(means.commit)
-    writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    keys, weight = ["agent_id", "phase"], F.col("n_episodes")
+    pooled = {"n_episodes": F.sum(weight), "mean_reward": F.sum(weight * F.col("mean_reward")) / F.sum(weight)}
+    schema = "agent_id bigint, phase string, n_episodes bigint, mean_reward double"
+    means = BatchTable(spark, f"{out_dir}/means", schema, keys, combine=pooled)
+
+    def add_episodes(new: DataFrame, batch_id: int) -> None:
+        batch_means = new.groupBy(*keys).agg(F.count("*").alias("n_episodes"), F.avg("reward").alias("mean_reward"))
+        means.commit(batch_means, batch_id)
+
+    drain(first_arrivals(episodes).writeStream.outputMode("update").foreachBatch(add_episodes), out_dir)
     return means.finish()
 
 
 def stream_rollout_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge arriving rollouts into a stored table of the visits and summed outcomes of every search node."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/rollout-stats-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/search_rollouts.parquet", out_dir)
-    updates = (
-        spark.readStream.schema(SEARCH_ROLLOUTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-        .select("rollout_id", "search_id", "cells", "outcome")
-        .transform(_thin_out_copies, "rollout_id")
-        .transform(node_visits)
-        .groupBy("search_id", "node_path")
-        .agg(F.count("*").alias("visits"), F.sum("gain").alias("q"))
-    )
-    nodes = BatchTable(spark, f"{out_dir}/nodes", updates.schema, ["search_id", "node_path"])
-    writer = updates.writeStream.outputMode("update").foreachBatch(nodes.commit)
-    writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    logged = stream_table(spark, f"{data_dir}/search_rollouts.parquet", SEARCH_ROLLOUTS, out_dir)
+    rollouts = first_arrivals(logged.select("rollout_id", "search_id", "cells", "outcome"))
+    keys, schema = ["search_id", "node_path"], "search_id bigint, node_path string, visits bigint, q bigint"
+    nodes = BatchTable(spark, f"{out_dir}/nodes", schema, keys, combine={"visits": F.sum("visits"), "q": F.sum("q")})
+
+    def add_visits(new: DataFrame, batch_id: int) -> None:
+        totals = node_visits(new).groupBy(*keys).agg(F.count("*").alias("visits"), F.sum("gain").alias("q"))
+        nodes.commit(totals, batch_id)
+
+    drain(rollouts.writeStream.outputMode("update").foreachBatch(add_visits), out_dir)
     return nodes.finish()
 
 
@@ -112,12 +97,10 @@ def stream_plate_reading(
 ) -> DataFrame:
     """Keep every photo's plate string current as its detections arrive. Only decoded texts enter the state."""
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/plate-stream-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/plate_detections.parquet", out_dir)
-    detections = spark.readStream.schema(PLATE_DETECTIONS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    detections = stream_table(spark, f"{data_dir}/plate_detections.parquet", PLATE_DETECTIONS, out_dir)
     updates = photo_readings(detections, read_alphabet(spark, alphabet_file))
     readings = BatchTable(spark, f"{out_dir}/readings", updates.schema, ["file_path"])
-    writer = updates.writeStream.outputMode("update").foreachBatch(readings.commit)
-    writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    drain(updates.writeStream.outputMode("update").foreachBatch(readings.commit), out_dir)
     return readings.finish()
 
 
@@ -128,14 +111,8 @@ def stream_best_epoch(spark: SparkSession, data_dir: str, out_dir: str | None =
     kept, and the trainings that a batch touches are ranked again.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/best-epoch-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/loss_log.parquet", out_dir)
-    entries = (
-        spark.readStream.schema(LOSS_LOG)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-        .where(F.col("phase") == "val")
-        .drop("logged_at")
-    )
+    logged = stream_table(spark, f"{data_dir}/loss_log.parquet", LOSS_LOG, out_dir)
+    entries = logged.where(F.col("phase") == "val").drop("logged_at")
     losses = BatchTable(spark, f"{out_dir}/losses", entries.schema, bucket_by="training_id")
     best = BatchTable(spark, f"{out_dir}/best", "training_id bigint, best_epoch int, best_loss double", ["training_id"])
 
@@ -150,130 +127,119 @@ def stream_best_epoch(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
         best.commit(leaders, batch_id)
 
-    writer = entries.writeStream.foreachBatch(rank_again)
-    writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    drain(entries.writeStream.foreachBatch(rank_again), out_dir)
     return best.finish().where(F.col("best_epoch").isNotNull())
 
 
 def stream_replay_buffer(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, capacity: int = REPLAY_CAPACITY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    capacity: int = REPLAY_CAPACITY,
+    max_expired_share: float = MAX_EXPIRED_SHARE,
 ) -> DataFrame:
     """Keep each agent's latest 10,000 training transitions as steps arrive; ``age`` is 0 for the newest.
 
+    A batch appends the steps that enter a buffer, and evicts by moving the agent's mark to its oldest step that stays.
+    Ages are counted on reading, so no stored step ever changes. Evicted steps leave the files as ``ExpiringLog`` says.
+
     A late step takes its place by the time it was acted, and a copy never brings back an evicted step. An agent's
     latest steps are among the latest of any part of its steps. So they are trimmed per salt first, and only what could
     survive reaches the task that ranks a hot agent.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/replay-buffer-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/agent_steps.parquet", out_dir)
-    steps = spark.readStream.schema(AGENT_STEPS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    pushed = steps.where(F.col("phase") == "train").select("agent_id", *STEP_ORDER, *TRANSITION_COLUMNS)
-    buffers = BatchTable(spark, f"{out_dir}/buffers", f"{pushed.schema.toDDL()}, age int", bucket_by="agent_id")
-    newest_first = Window.orderBy(*map(F.desc, STEP_ORDER))
+    steps = stream_table(spark, f"{data_dir}/agent_steps.parquet", AGENT_STEPS, out_dir)
+    step_keys, newest_first = ["agent_id", *STEP_ORDER], Window.orderBy(*map(F.desc, STEP_ORDER))
+    pushed = steps.where(F.col("phase") == "train").select(*step_keys, *TRANSITION_COLUMNS)
+    stored = BatchTable(spark, f"{out_dir}/buffers", pushed.schema, bucket_by="agent_id")
+    buffers = ExpiringLog(stored, STEP_ORDER, max_expired_share)
+
+    def latest(rows: DataFrame, *within: Column | str) -> DataFrame:
+        aged = rows.withColumn("age", F.row_number().over(newest_first.partitionBy(*within)) - 1)
+        return aged.where(F.col("age") < capacity)
 
     def push(arrived: DataFrame, batch_id: int) -> None:
-        touched = buffers.buckets_of(arrived)
-        newest = (
-            arrived.unionByName(buffers.read(batch_id, touched).drop("age"))
-            .distinct()
-            .withColumn("salt", F.pmod(F.xxhash64("step_id"), _N_SALTS))
-            .withColumn("age", F.row_number().over(newest_first.partitionBy("agent_id", "salt")) - 1)
-            .where(F.col("age") < capacity)
-            .withColumn("age", F.row_number().over(newest_first.partitionBy("agent_id")) - 1)
-            .where(F.col("age") < capacity)
+        agents = arrived.select("agent_id").distinct()
+        touched = stored.buckets_of(agents)
+        held = buffers.read(batch_id, touched).join(agents, "agent_id", "left_semi")
+        ranked = (
+            arrived.distinct()
+            .join(held.select(*step_keys, F.lit(True).alias("is_held")), step_keys, "full")
+            .transform(latest, "agent_id", F.pmod(F.xxhash64("step_id"), _N_SALTS))
+            .transform(latest, "agent_id")
         )
-        buffers.commit(newest.drop("salt"), batch_id, replacing=touched)
+        is_new, is_oldest = F.col("is_held").isNull(), F.col("age") == capacity - 1
+        changes = ranked.where(is_new | is_oldest).persist()
+        buffers.append(changes.where(is_new).select(*arrived.columns), changes.where(is_oldest), batch_id, touched)
+        changes.unpersist()
 
-    writer = pushed.writeStream.foreachBatch(push)
-    writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return buffers.finish().select("step_id", "agent_id", "age", *TRANSITION_COLUMNS)
+    drain(pushed.writeStream.foreachBatch(push), out_dir)
+    return latest(buffers.finish(), "agent_id").select("step_id", "agent_id", "age", *TRANSITION_COLUMNS)
 
 
-def stream_card_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the live card count of every table as cards arrive, starting again with each new shoe.
+def hand_summaries(draws: DataFrame) -> DataFrame:
+    """A row per hand of bit masks, each with a bit per card: seen, face up, the player's, and of each value.
 
-    A late card or a copy can only be placed among the cards of its shoe, so those of the current shoes are carried
-    from batch to batch, and nothing older. They are kept as a table and not as state per key, because a shoe that the
-    log never ends must not have to fit one task.
+    Summaries of any parts of a hand merge by OR, in which a copy changes nothing. Every 64 places make a ``page``.
     """
-    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/card-count-{uuid4().hex}"
-    source, files_per_batch = streamable_folder(spark, f"{data_dir}/card_draws.parquet", out_dir)
-    draws = spark.readStream.schema(CARD_DRAWS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    cards = draws.select(
-        "table_id",
-        "hand_no",
-        "seq",
-        "face_up",
-        (F.col("left_before") < RESHUFFLE_BELOW).alias("fresh_deck"),
-        F.when(F.col("holder") == "player", F.col("card")).alias("player_card"),
-        card_weight("card").alias("weight"),
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("seq", 64))
+    traits = {"seen": F.lit(True), "face_up": F.col("face_up"), "players": F.col("holder") == "player"}
+    traits |= {f"value_{value}": F.col("card") == value for value in CARD_VALUES}
+    masks = [F.bit_or(F.when(trait, own_bit).otherwise(0)).alias(name) for name, trait in traits.items()]
+    return draws.groupBy("table_id", "hand_no", F.shiftright("seq", 6).alias("page")).agg(*masks)
+
+
+def shoe_counts(summaries: DataFrame) -> DataFrame:
+    """Each table's hands, cards and count. Face-down cards are turned, and so counted, unless the player busts."""
+
+    def total(mask: str, worths: Sequence[float]) -> Column:
+        counts = (F.bit_count(F.col(mask).bitwiseAND(F.col(f"value_{value}"))) for value in CARD_VALUES)
+        return F.sum(sum(count * worth for count, worth in zip(counts, worths)))
+
+    is_bust = total("players", CARD_VALUES) > BEST_TOTAL
+    hands = summaries.groupBy("table_id", "hand_no").agg(
+        F.sum(F.bit_count("seen")).alias("n_cards"),
+        F.when(is_bust, total("face_up", CARD_WEIGHTS)).otherwise(total("seen", CARD_WEIGHTS)).alias("weight"),
     )
-    open_shoes = BatchTable(spark, f"{out_dir}/open_shoes", cards.schema, bucket_by="table_id")
-    schema = "table_id bigint, first_hand bigint, last_hand bigint, n_cards bigint, card_count double"
-    counts = BatchTable(spark, f"{out_dir}/counts", schema, ["table_id"])
+    return hands.groupBy("table_id").agg(
+        F.min("hand_no").alias("first_hand"),
+        F.max("hand_no").alias("last_hand"),
+        F.sum("n_cards").alias("n_cards"),
+        F.sum("weight").alias("card_count"),
+    )
+
+
+def stream_card_count(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_expired_share: float = MAX_EXPIRED_SHARE
+) -> DataFrame:
+    """Keep the live card count of every table as cards arrive, starting again with each new shoe.
 
-    # Face-down cards are turned, and so counted, unless the player busts.
-    face_up_weight = F.sum(F.when(F.col("face_up"), F.col("weight")).otherwise(0.0))
-    counted_weight = F.when(F.sum("player_card") > BEST_TOTAL, face_up_weight).otherwise(F.sum("weight"))
+    A batch appends a summary for each hand that it has cards of, and counts again only the tables that it touches. A
+    reshuffle moves the table's mark, which ends all earlier hands; they leave the files as ``ExpiringLog`` says. Hands
+    are kept as a table and not as state per key, because a shoe that the log never ends must not have to fit one task.
+    """
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/card-count-{uuid4().hex}"
+    logged = stream_table(spark, f"{data_dir}/card_draws.parquet", CARD_DRAWS, out_dir)
+    draws = logged.drop("strategy", "cause", "dealt_at")
+    summary, keys = hand_summaries(draws).schema, ["table_id", "hand_no", "page"]
+    merged = {name: F.bit_or(name) for name in summary.names if name not in keys}
+    hands = BatchTable(spark, f"{out_dir}/open_shoes", summary, keys, "table_id", merged)
+    open_shoes = ExpiringLog(hands, ["hand_no"], max_expired_share)
+    counts = BatchTable(spark, f"{out_dir}/counts", shoe_counts(hands.read()).schema, ["table_id"])
 
     def count_again(arrived: DataFrame, batch_id: int) -> None:
-        touched = open_shoes.buckets_of(arrived)
-        known = open_shoes.read(batch_id, touched).unionByName(arrived)
-        reshuffles = known.where(F.col("fresh_deck")).groupBy("table_id").agg(F.max("hand_no").alias("shoe_start"))
+        tables = arrived.select("table_id").distinct()
+        touched, reshuffles = hands.buckets_of(tables), arrived.where(F.col("left_before") < RESHUFFLE_BELOW)
+        open_shoes.append(hand_summaries(arrived), reshuffles, batch_id, touched)
         # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
-        current = (
-            known.join(reshuffles.repartition(F.xxhash64("table_id")), "table_id", "left")
-            .where(F.col("shoe_start").isNull() | (F.col("hand_no") >= F.col("shoe_start")))
-            .drop("shoe_start")
-            .distinct()
-        )
-        open_shoes.commit(current, batch_id, replacing=touched)
-        tables = (
-            open_shoes.read(buckets=touched)
-            .groupBy("table_id", "hand_no")
-            .agg(F.count("*").alias("n_cards"), counted_weight.alias("weight"))
-            .groupBy("table_id")
-            .agg(
-                F.min("hand_no").alias("first_hand"),
-                F.max("hand_no").alias("last_hand"),
-                F.sum("n_cards").alias("n_cards"),
-                F.sum("weight").alias("card_count"),
-            )
-        )
-        counts.commit(tables, batch_id)
+        current = open_shoes.read(buckets=touched).join(tables.repartition(F.xxhash64("table_id")), "table_id", "semi")
+        counts.commit(shoe_counts(current), batch_id)
 
-    writer = cards.writeStream.foreachBatch(count_again)
-    writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    drain(draws.writeStream.foreachBatch(count_again), out_dir)
     open_shoes.finish()
     return counts.finish()
 
 
-def _deliver_in_arrival_order(spark: SparkSession, table_path: str, inbox: str) -> list[str]:
-    """Cut the training steps of the table's new files into deliveries by ``received_at``; return all, oldest first.
-
-    A stream keeps track of which files have been delivered, so new rows are taken whatever their time.
-    """
-    received = F.unix_micros("received_at")
-
-    def cut(arrived: DataFrame, batch_id: int) -> None:
-        folder = f"{inbox}/arrival-{batch_id:012d}"
-        if matching_paths(spark, f"{folder}/*/{SUCCESS_MARKER}"):
-            return
-        n_deliveries = max(N_BATCHES, math.ceil(arrived.count() / MAX_STEPS_PER_BATCH))
-        shares = [delivery / n_deliveries for delivery in range(1, n_deliveries)]
-        (cuts,) = arrived.agg(F.percentile_approx(received, shares, 30 * n_deliveries)).first()
-        delivery = F.array_size(F.filter(F.lit(cuts or [0]), lambda earlier: earlier < received))
-        writer = arrived.withColumn("delivery", F.format_string("%06d", delivery)).write.options(**MARK_SUCCESS)
-        writer.partitionBy("delivery").parquet(next_version(spark, folder))
-
-    steps = training_steps(spark.readStream.schema(AGENT_STEPS).parquet(stream_pattern(spark, table_path)))
-    writer = steps.writeStream.foreachBatch(cut).option("checkpointLocation", f"{inbox}/checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
-    complete = set(matching_paths(spark, f"{inbox}/arrival-*/*/{SUCCESS_MARKER}"))
-    deliveries = matching_paths(spark, f"{inbox}/arrival-*/*/delivery=*")
-    return [folder for folder in deliveries if f"{folder.rpartition('/')[0]}/{SUCCESS_MARKER}" in complete]
-
-
 def stream_q_learning(
     spark: SparkSession,
     data_dir: str,
@@ -294,15 +260,16 @@ def stream_q_learning(
     come that way, to be taken ``files_per_batch`` at a time. Otherwise the rows of new files are put in order first.
     """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/q-stream-{uuid4().hex}"
-    table_path = f"{data_dir}/agent_steps.parquet"
-    step_schema = training_steps(spark.read.schema(AGENT_STEPS).parquet(table_path)).schema
     acted, received, delay = F.unix_micros("acted_at"), F.unix_micros("received_at"), max_delay_seconds * 1_000_000
+    batch_files = files_per_batch if arrives_in_order else None
+    logged = stream_files(spark, f"{data_dir}/agent_steps.parquet", AGENT_STEPS, batch_files)
+    timely = training_steps(logged).where(received - acted <= delay)
 
     learning = QLearning(["agent_id"], STEP_ORDER, [alpha], [gamma])
     schema = "agent_id bigint, state_key string, action_no int, q double, n_updates bigint"
     pair = ["agent_id", "state_key", "action_no"]
     q_table = BatchTable(spark, f"{out_dir}/q_table", schema, pair, bucket_by="agent_id")
-    waiting = BatchTable(spark, f"{out_dir}/waiting", step_schema)
+    waiting = BatchTable(spark, f"{out_dir}/waiting", timely.schema)
 
     def apply_steps(steps: DataFrame, batch_id: int) -> None:
         known = q_table.read(batch_id, q_table.buckets_of(steps)).withColumn("q", F.array("q")) if batch_id else None
@@ -315,17 +282,9 @@ def stream_q_learning(
         waiting.commit(steps.where(~is_due).distinct(), batch_id, replacing=range(waiting.n_buckets))
 
     if arrives_in_order:
-        files = spark.readStream.schema(AGENT_STEPS).option("maxFilesPerTrigger", files_per_batch)
-        sources = [training_steps(files.parquet(table_path))]
+        drain(timely.writeStream.foreachBatch(apply_due_steps), out_dir)
     else:
-        # A delivery is one batch. The last one applied is offered again, in case Spark has not recorded it as done.
-        deliveries = _deliver_in_arrival_order(spark, table_path, f"{out_dir}/input")
-        outstanding = deliveries[max(waiting.next_batch() - 1, 0) :]
-        sources = [spark.readStream.schema(step_schema).parquet(f"{folder}/*.parquet") for folder in outstanding]
-    for source in sources:
-        writer = source.where(received - acted <= delay).writeStream.foreachBatch(apply_due_steps)
-        query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start()
-        query.awaitTermination()
+        drain_in_order(timely, "received_at", apply_due_steps, out_dir)
 
     # The steps still waiting are applied in place of the next batch, which supersedes this if the stream goes on.
     apply_steps(waiting.finish(), waiting.next_batch())
@@ -346,11 +305,9 @@ def stream_linreg_scoring(
         estimator.fit(spark.read.schema(FEATURE_VECTORS).parquet(table_path)).save(next_version(spark, model_dir))
     model = GradientRegressionModel.load(latest_version(spark, model_dir, SAVED_STAGE)).setOutputCol("prediction")
 
-    source, files_per_batch = streamable_folder(spark, table_path, out_dir)
-    vectors = spark.readStream.schema(FEATURE_VECTORS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    vectors = stream_table(spark, table_path, FEATURE_VECTORS, out_dir)
     predictions = model.transform(vectors.where(F.col("response").isNull())).select("vec_id", "prediction")
-    writer = predictions.writeStream.format("parquet").option("path", f"{out_dir}/predictions")
-    writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    drain(predictions.writeStream.format("parquet").option("path", f"{out_dir}/predictions"), out_dir)
     return spark.read.schema(predictions.schema).parquet(f"{out_dir}/predictions")
 
 
@@ -379,8 +336,6 @@ def stream_lsh_matches(
     def match(arrived: DataFrame, batch_id: int) -> None:
         matches.commit(model.matchIndex(arrived, index, threshold, "vec_id"), batch_id)
 
-    source, files_per_batch = streamable_folder(spark, table_path, out_dir)
-    vectors = spark.readStream.schema(FEATURE_VECTORS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    writer = vectors.where(F.col("response").isNull()).writeStream.foreachBatch(match)
-    writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    vectors = stream_table(spark, table_path, FEATURE_VECTORS, out_dir)
+    drain(vectors.where(F.col("response").isNull()).writeStream.foreachBatch(match), out_dir)
     return matches.finish()

@@ -1,8 +1,7 @@
-"""Parquet tables at both ends of a stream: one to read in several batches, and one to keep current exactly once."""
+"""A Parquet table that a stream keeps current exactly once."""
 
 import json
-import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -10,42 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.storage import matching_paths
+from fitloom.storage import file_system, matching_paths, rename, write_small_file
 
-N_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
 MERGE_EVERY = 8
 
 
-def stream_pattern(spark: SparkSession, table_path: str) -> str:
-    """The path under which a stream can read a table. Spark streams a single file only if a pattern names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(table_path)
-    is_file = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isFile()
-    return f"{table_path[:-1]}[{table_path[-1]}]" if is_file else table_path
-
-
-def streamable_folder(spark: SparkSession, table_path: str, out_dir: str) -> tuple[str, int]:
-    """The folder from which to stream a table, and its files per batch: a third of them, at most 10,000.
-
-    A batch is at least one file. So a table that starts with too few files for several batches is copied in smaller
-    ones to ``out_dir``, by a stream that also picks up the files that are added later. Others stream in place.
-    """
-    staging_dir, n_files = f"{out_dir}/input", spark.read.format("binaryFile").load(table_path).count()
-    has_started = matching_paths(spark, f"{out_dir}/checkpoint/offsets/[0-9]*")
-    if matching_paths(spark, staging_dir) or (not has_started and 0 < n_files < N_BATCHES):
-        table = spark.read.parquet(table_path)
-        (
-            spark.readStream.schema(table.schema)
-            .parquet(stream_pattern(spark, table_path))
-            .writeStream.option("maxRecordsPerFile", math.ceil(table.count() / max(n_files, N_BATCHES)))
-            .trigger(availableNow=True)
-            .start(f"{staging_dir}/rows", "parquet", checkpointLocation=f"{staging_dir}/checkpoint")
-            .awaitTermination()
-        )
-        table_path = f"{staging_dir}/rows"
-    return table_path, min(max(math.ceil(n_files / N_BATCHES), 1), MAX_FILES_PER_BATCH)
-
-
 class _Layer(NamedTuple):
     """The rows of one write: its folder, how often they have been merged, and the buckets that still count."""
 
@@ -61,7 +29,8 @@ class BatchTable:
     and a batch reads and writes only the buckets that it touches. Each write is a new folder, and then a small manifest
     of the folders that make up the table. A batch that is run again after a failure starts from the manifest before
     it, so nothing is lost or applied twice. Whenever ``merge_every`` folders of one age have piled up they are merged,
-    which keeps their number logarithmic. Of rows with equal ``keys`` the newest counts; without keys, all do.
+    which keeps their number logarithmic. Rows with equal ``keys`` become one: by the aggregates in ``combine``, so that
+    a batch can write just what it adds, or else by taking the newest. Without keys, all rows count.
 
     What this run wrote and has superseded is deleted. What earlier runs left is only listed, by ``superseded``.
     """
@@ -73,27 +42,32 @@ class BatchTable:
         schema: StructType | str,
         keys: Sequence[str] = (),
         bucket_by: str | None = None,
+        combine: Mapping[str, Column] | None = None,
         merge_every: int = MERGE_EVERY,
     ) -> None:
-        self.spark, self.path, self.keys, self.bucket_by, self.merge_every = spark, path, keys, bucket_by, merge_every
+        self.spark, self.path, self.keys, self.bucket_by = spark, path, keys, bucket_by
+        self.combine, self.merge_every = combine or {}, merge_every
         self.schema = schema if isinstance(schema, str) else schema.toDDL()
         self.n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if bucket_by else 1
-        self._location = spark._jvm.org.apache.hadoop.fs.Path
-        self._store = self._location(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._written: set[str] = set()
 
         # Names sort by batch and attempt. A stream never goes back further than the last two batches.
         newest = {int(name.split("-")[-2]): name for name in matching_paths(spark, f"{path}/batch-*.json")}
         self._layers_after: dict[int, list[_Layer]] = {}
         for batch_id in sorted(newest)[-3:]:
-            stream = self._store.open(self._location(newest[batch_id]))
+            store, manifest = file_system(spark, newest[batch_id])
+            stream = store.open(manifest)
             self.n_buckets, layers = json.loads(stream.readAllBytes())
             stream.close()
             self._layers_after[batch_id] = [_Layer(*layer) for layer in layers]
 
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.hash(self.bucket_by), F.lit(self.n_buckets)) if self.bucket_by else F.lit(0)
+
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that some rows fall in."""
-        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        return [bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()]
 
     def next_batch(self) -> int:
         """The id after the last committed one."""
@@ -111,13 +85,9 @@ class BatchTable:
             merged = self._rows(layers[-self.merge_every :], None)
             layers[-self.merge_every :] = [self._write(merged, batch_id, layers[-1].level + 1)]
 
-        prefix, draft = f"{self.path}/batch-{batch_id:012d}", self._location(f"{self.path}/draft-{uuid4().hex}")
-        stream = self._store.create(draft)
-        stream.write(json.dumps([self.n_buckets, layers]).encode())
-        stream.close()
-        manifest = f"{prefix}-{len(matching_paths(self.spark, f'{prefix}-*')):04d}.json"
-        if not self._store.rename(draft, self._location(manifest)):
-            raise OSError(f"could not commit {manifest}")
+        prefix, draft = f"{self.path}/batch-{batch_id:012d}", f"{self.path}/draft-{uuid4().hex}"
+        write_small_file(self.spark, draft, json.dumps([self.n_buckets, layers]))
+        rename(self.spark, draft, f"{prefix}-{len(matching_paths(self.spark, f'{prefix}-*')):04d}.json")
         self._layers_after = {batch_id - 1: self._layers(batch_id), batch_id: layers}
         self._delete_own_but(self._layers(batch_id) + layers)
 
@@ -132,9 +102,6 @@ class BatchTable:
         folders = matching_paths(self.spark, f"{self.path}/rows-*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in needed]
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(self.bucket_by), F.lit(self.n_buckets)) if self.bucket_by else F.lit(0)
-
     def _layers(self, before: int | None) -> list[_Layer]:
         earlier = [batch_id for batch_id in self._layers_after if before is None or batch_id < before]
         return self._layers_after[max(earlier)] if earlier else []
@@ -146,14 +113,14 @@ class BatchTable:
     def _rows(self, layers: list[_Layer], buckets: Collection[int] | None) -> DataFrame:
         rows = self.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*self._folders(layers, buckets))
         columns = rows.columns[:-1]
-        if self.keys and len(layers) > 1:
-            newest = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*newest)
+        if self.keys and (self.combine or len(layers) > 1):
+            merges = {name: F.max_by(name, "_batch") for name in columns if name not in self.keys} | self.combine
+            rows = rows.groupBy(*self.keys).agg(*(merge.alias(name) for name, merge in merges.items()))
         return rows.select(*columns)
 
     def _write(self, rows: DataFrame, batch_id: int, level: int) -> _Layer:
         folder = f"rows-{batch_id:012d}-{uuid4().hex}"
-        stamped = rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_bucket": self._bucket()})
+        stamped = rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_bucket": self.bucket()})
         # Rebalancing gives a bucket few files, and still splits one that a hot key has swollen.
         stamped = stamped.hint("rebalance", "_bucket") if self.bucket_by else stamped
         stamped.write.partitionBy("_bucket").parquet(f"{self.path}/{folder}")
@@ -165,5 +132,6 @@ class BatchTable:
     def _delete_own_but(self, needed: list[_Layer]) -> None:
         spent = self._written - {*self._folders(needed), *(f"{self.path}/{layer.folder}" for layer in needed)}
         for folder in spent:
-            self._store.delete(self._location(folder), True)
+            store, location = file_system(self.spark, folder)
+            store.delete(location, True)
         self._written -= spent

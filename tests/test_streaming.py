@@ -1,6 +1,8 @@
 """Streaming results equal the batch definitions, however the rows are cut and wherever the job fails."""
 
-from collections.abc import Callable, Iterator
+import os
+import time
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
@@ -19,6 +21,7 @@ from fitloom.plans.regression import GradientRegression
 from fitloom.storage import next_version
 from fitloom.streaming import jobs as streams
 from fitloom.streaming import jobs_sql as streams_sql
+from fitloom.streaming.sources import drain_in_order, first_arrivals, stream_files
 from fitloom.streaming.tables import BatchTable
 from tests.brute_force import agent_q_tables, assert_q_table
 from tests.support import assert_matches_sql, rows_of, stored_rows
@@ -37,9 +40,20 @@ JOBS = {
 }
 
 
-def deliver(rows: pa.Table, inbox: Path) -> None:
+def deliver(rows: pa.Table, inbox: Path, days_old: int = 0) -> None:
     inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    path, modified = inbox / f"{len(list(inbox.iterdir()))}.parquet", time.time() - days_old * 86_400
+    pq.write_table(rows, path)
+    os.utime(path, (modified, modified))
+
+
+def shifted(rows: pa.Table, column: str, by: int | timedelta) -> pa.Table:
+    moved = pc.add(rows[column], by).cast(rows[column].type)
+    return rows.set_column(rows.schema.get_field_index(column), rows.field(column), moved)
+
+
+def n_stored(paths: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in paths)
 
 
 def n_batches(out_dir: Path) -> int:
@@ -61,7 +75,7 @@ def crash_after_first_write(batch: int) -> Iterator[None]:
 
 
 def run_with_a_crash(run_job: Callable[[], DataFrame], rows: pa.Table, inbox: Path) -> DataFrame:
-    """Deliver the rows in three parts, running the job after each. The second run fails once."""
+    """Deliver the rows in three parts, running the job after each. The second run fails; the third file is old."""
     first_cut, second_cut = len(rows) // 5, len(rows) * 2 // 3
     deliver(rows[:first_cut], inbox)
     run_job()
@@ -69,7 +83,7 @@ def run_with_a_crash(run_job: Callable[[], DataFrame], rows: pa.Table, inbox: Pa
     with crash_after_first_write(n_batches(inbox.parent / "job")):
         run_job()
     run_job()
-    deliver(rows[second_cut:], inbox)
+    deliver(rows[second_cut:], inbox, days_old=30)
     return run_job()
 
 
@@ -115,7 +129,8 @@ def test_a_batch_of_one_key_reads_and_writes_only_its_bucket(spark, sample, tmp_
     for path in others:
         path.write_bytes(b"made unreadable for the test")
 
-    deliver(rows.filter(pc.field(key) == rows[key][0]), inbox)
+    again = rows.filter(pc.field(key) == rows[key][0])
+    deliver(shifted(again, "step_id", 1 << 50) if table == "agent_steps" else again, inbox)
     job(spark, str(tmp_path), f"{tmp_path}/job")
     written = set(tmp_path.glob(f"job/{state}/*/*/*.parquet")) - before
     assert others and {path.parent.name for path in written} == {own_bucket}
@@ -137,8 +152,80 @@ def test_an_inbox_may_start_empty_and_lose_its_old_files(spark, awkward, tmp_pat
 def test_a_run_keeps_no_evicted_steps_and_no_finished_shoes(spark, sample, tmp_path):
     buffered = streams.stream_replay_buffer(spark, sample, f"{tmp_path}/a", capacity=20).count()
     n_cards = streams.stream_card_count(spark, sample, f"{tmp_path}/b").agg(F.sum("n_cards")).first()[0]
-    for state, n_rows in (("a/buffers", buffered), ("b/open_shoes", n_cards)):
-        assert sum(pq.read_metadata(path).num_rows for path in (tmp_path / state).rglob("*.parquet")) == n_rows
+    assert n_stored(tmp_path.glob("a/buffers/*/*/*.parquet")) == buffered
+    hands = spark.read.parquet(f"{tmp_path}/b/open_shoes/*/*/*.parquet").groupBy("table_id", "hand_no", "page")
+    assert hands.agg(F.bit_count(F.bit_or("seen")).alias("n")).agg(F.sum("n")).first()[0] == n_cards
+
+
+def test_one_more_step_per_agent_writes_one_row_per_agent_until_evicted_steps_pile_up(spark, sample, tmp_path):
+    steps, inbox = pq.read_table(f"{sample}/agent_steps.parquet"), tmp_path / "agent_steps.parquet"
+    trained = steps.filter(pc.field("phase") == "train")
+    one_each = trained.take([pc.index(trained["agent_id"], agent) for agent in trained["agent_id"].unique()])
+    run_job = partial(streams.stream_replay_buffer, spark, str(tmp_path), f"{tmp_path}/job", capacity=20)
+
+    def push(first: int, stop: int) -> tuple[DataFrame, set[Path]]:
+        later = [shifted(shifted(one_each, "step_id", n << 50), "acted_at", timedelta(99)) for n in range(first, stop)]
+        deliver(pa.concat_tables(later), inbox)
+        return run_job(), set(tmp_path.glob("job/buffers/*/*/*.parquet"))
+
+    inbox.mkdir()
+    run_job()
+    (_, before), (buffers, after) = push(0, 30), push(30, 31)
+    assert n_stored(after - before) == len(one_each) and n_stored(before) == 20 * len(one_each)
+    assert {path.parent.name for path in after - before} == {path.parent.name for path in before}
+    assert_matches_sql(buffers, f"FROM ({streams_sql.BUFFERED_STEPS}) WHERE age < 20", str(tmp_path))
+
+    buffers, _ = push(5, 33)
+    assert_matches_sql(buffers, f"FROM ({streams_sql.BUFFERED_STEPS}) WHERE age < 20", str(tmp_path))
+    in_use = [Path(name.removeprefix("file://")) for name in buffers.inputFiles() if "/buffers/" in name]
+    assert n_stored(in_use) == 20 * len(one_each)
+
+
+def test_one_more_card_per_table_writes_one_row_per_table(spark, sample, tmp_path):
+    # Without their reshuffles all shoes are long. Some places in the hands lie beyond one page of 64, or below 0.
+    draws = shifted(pq.read_table(f"{sample}/card_draws.parquet").filter(pc.field("left_before") >= 15), "seq", -3)
+    one_each = draws.take([pc.index(draws["table_id"], table) for table in draws["table_id"].unique()])
+    inbox = tmp_path / "card_draws.parquet"
+    run_job = partial(streams.stream_card_count, spark, str(tmp_path), f"{tmp_path}/job")
+    inbox.mkdir()
+    run_job()
+    deliver(draws, inbox)
+    run_job()
+    before = set(tmp_path.glob("job/open_shoes/*/*/*.parquet"))
+    deliver(pa.concat_tables([shifted(one_each, "seq", 64)] * 3), inbox)
+    assert_matches_sql(run_job(), streams_sql.LAST_SHOES, str(tmp_path))
+    written = set(tmp_path.glob("job/open_shoes/*/*/*.parquet")) - before
+    assert n_stored(written) == len(one_each) < n_stored(before) / 20
+
+
+def test_copies_are_merged_before_the_shuffle_and_without_python(spark, tmp_path):
+    for ids in ([1] * 5000 + [2], [1, 3, 3]):
+        deliver(pa.table({"id": ids}), tmp_path / "rows", days_old=len(ids))
+    batches = []
+    writer = first_arrivals(stream_files(spark, f"{tmp_path}/rows", "id bigint", 1)).writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda new, _: batches.append(rows_of(new))).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert batches == [[(1,), (2,)], [(3,)]]
+    assert "partial_min" in plan.partition("Exchange")[2] and "Arrow" not in plan and "Python" not in plan
+
+
+def test_unordered_files_are_applied_in_order_from_one_source(spark, tmp_path):
+    batches = []
+
+    def note(rows: DataFrame, batch_id: int) -> None:
+        batches.append((batch_id, [second for (second,) in rows_of(rows.select(F.unix_seconds("at")))]))
+
+    for start in (0, 90):
+        for part in range(2):
+            seconds = pa.array(range(start + 89 - part, start - 1, -2), pa.timestamp("s", "UTC"))
+            deliver(pa.table({"at": seconds}), tmp_path / "rows", days_old=start)
+        drain_in_order(stream_files(spark, f"{tmp_path}/rows", "at timestamp"), "at", note, f"{tmp_path}/job")
+    assert [batch_id for batch_id, _ in batches] == list(range(6))
+    assert [second for _, seconds in batches for second in seconds] == list(range(180))
+    taken = [log.read_text() for log in tmp_path.glob("job/checkpoint/sources/*/[0-9]*")]
+    assert len(taken) == 6 and all(f"{tmp_path}/job/input/notices/" in entry for entry in taken)
 
 
 def test_q_learning_resumes_inside_a_run_of_equal_arrival_times(spark, awkward, tmp_path):
@@ -148,8 +235,8 @@ def test_q_learning_resumes_inside_a_run_of_equal_arrival_times(spark, awkward,
     arrivals = pc.if_else(last_hour, steps["received_at"], moment)
     steps = steps.drop_columns("received_at").append_column("received_at", arrivals).sort_by("received_at")
     cut = len(steps) - arrivals.to_pylist().count(moment.as_py()) // 2
-    for part in (steps[:cut], steps[cut:]):
-        deliver(part, tmp_path / "agent_steps.parquet")
+    for part, days_old in ((steps[:cut], 0), (steps[cut:], 30)):
+        deliver(part, tmp_path / "agent_steps.parquet", days_old)
         learned = streams.stream_q_learning(spark, str(tmp_path), f"{tmp_path}/job", 0.3)
     expected = agent_q_tables(timely(steps.to_pylist()), 0.3, 0.9)
     assert expected != agent_q_tables(timely(steps[:cut].to_pylist()), 0.3, 0.9)
@@ -201,8 +288,8 @@ def test_scoring_resumes_without_repeating_predictions(spark, awkward, tmp_path)
     model = GradientRegression(labelCol="response", numFeatures=32).fit(spark.read.parquet(table_path))
     model.save(next_version(spark, f"{tmp_path}/model"))
     vectors = pq.read_table(table_path)
-    for part in (vectors[:150], vectors[150:], vectors[:0]):
-        deliver(part, tmp_path / "feature_vectors.parquet")
+    for part, days_old in ((vectors[:150], 0), (vectors[150:], 30), (vectors[:0], 0)):
+        deliver(part, tmp_path / "feature_vectors.parquet", days_old)
         predictions = streams.stream_linreg_scoring(spark, str(tmp_path), f"{tmp_path}/job", f"{tmp_path}/model")
     assert_matches_sql(predictions, streams_sql.PREDICTIONS, awkward)
     assert n_batches(tmp_path / "job") > 2
@@ -216,6 +303,14 @@ def test_matching_resumes_against_the_same_collection_without_repeating_pairs(sp
     assert len(list(tmp_path.glob("collection/version-*"))) == 1 and n_batches(tmp_path) == 3
 
 
+def test_matching_takes_a_file_that_is_dated_back(spark, awkward, tmp_path):
+    vectors = pq.read_table(f"{awkward}/feature_vectors.parquet")
+    for part, days_old in ((pc.field("response").is_valid(), 0), (pc.field("response").is_null(), 30)):
+        deliver(vectors.filter(part), tmp_path / "feature_vectors.parquet", days_old)
+        resumed = rows_of(streams.stream_lsh_matches(spark, str(tmp_path), f"{tmp_path}/job"))
+    assert resumed and resumed == rows_of(streams.stream_lsh_matches(spark, awkward))
+
+
 def test_a_batch_table_upserts_merges_and_supersedes_a_repeated_batch(spark, tmp_path):
     def open_table() -> BatchTable:
         return BatchTable(spark, str(tmp_path), "key bigint, value int", ["key"], "key", merge_every=3)
