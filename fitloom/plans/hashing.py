@@ -1,35 +1,44 @@
-"""Cosine similarity search by random hyperplanes (Charikar, STOC 2002), over ``feature_vectors`` and ``embeddings``.
+"""Cosine similarity search by random hyperplanes, over ``feature_vectors``, ``embeddings`` and baskets of parts.
 
-A vector's hash is the side of each plane that it lies on. Two vectors are candidates when all signs of at least one
-table agree, so more bits per table make buckets smaller and more tables win back the recall.
+A vector's hash is the side of each plane that it lies on. Two vectors are candidates when one probes the other's bucket
+in at least one table, so more bits per table make buckets smaller, and more probes or tables win back the recall.
+``operators.hyperplanes`` has the tables and ``operators.bucket_search`` the search within them.
 
-Candidate pairs never become rows. The vectors of a bucket meet in a matrix product, and only the pairs that qualify
-leave the task. Each vector ``seeks`` partners, ``offers`` itself as one, or both. A crowded bucket is cut into tiles of
-about 4,096 seekers by 4,096 offers; every pair falls in exactly one tile, so no task grows with the bucket and no
-candidate is lost. A pair that collides in several tables is reported by the first, which spares a shuffle to remove
-repeats. A shuffled row is just a vector; its codes in the earlier tables are computed again if it has a partner.
-
-The module holds, in this order: distances, the search within buckets, the Spark ML estimator and model, and the jobs.
+The module holds, in this order: distances, the Spark ML estimator and model, and the jobs.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import Self
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Estimator, Model
-from pyspark.ml.linalg import Vector
+from pyspark.ml.linalg import DenseVector, Vector, VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegralType
 
 from fitloom.functions.arrays import all_finite, to_lists, to_matrix
+from fitloom.functions.vectors import DenseRows, Rows, SparseRows, pack_rows, rescaled, sparse_vector, unit_rows
+from fitloom.operators.bucket_search import CELL_KEYS, close_pairs, nearest_pairs, rounded_distances
 from fitloom.operators.estimators import SAVED_STAGE, VECTOR, VectorStage
+from fitloom.operators.hyperplanes import (
+    BUDGET,
+    MAX_BITS_PER_TABLE,
+    HashTables,
+    Planes,
+    bucket_codes,
+    draw_planes,
+    plan_probes,
+)
 from fitloom.operators.skew import broadcast_if_small
-from fitloom.sources.schemas import EMBEDDINGS, FEATURE_VECTORS
+from fitloom.sources.schemas import EMBEDDINGS, FEATURE_VECTORS, LINEITEM
 from fitloom.storage import MARK_SUCCESS, ensure_checkpoint_dir, latest_version, next_version
 
 N_FEATURES = 32
@@ -37,39 +46,24 @@ N_TABLES = 3
 HASH_LENGTHS = (1, 4, 8, 16)
 MATCH_DISTANCE = 0.05
 NEIGHBOUR_DISTANCE = 0.1
+# The chance of finding a pair right at the distance asked for. Closer pairs are found more surely.
+RECALL = 0.99
 EMBEDDING_WIDTH = 64
 EMBEDDING_BUCKET_ROWS = 16
-DISTANCE_DECIMALS = 9
+BASKET_WIDTH = 1 << 18
 
-# ``packed`` is the vector as bytes, which Spark sorts and moves far faster than arrays.
-INDEX_SCHEMA = "id bigint, codes array<bigint>, packed binary"
-SAVED_INDEX_SCHEMA = "table_no int, code bigint, id bigint, seeks boolean, offers boolean, packed binary, shard int"
+INDEX_SCHEMA = "id bigint, visits array<struct<table_no: int, code: bigint, budget: smallint>>, packed binary"
+SAVED_INDEX_SCHEMA = "table_no int, code bigint, id bigint, packed binary, shard int"
 INDEX_SHARDS = 16
-# Around this size, comparing a vector with its bucket costs about as much as shuffling it there.
 TARGET_BUCKET_ROWS = 512
-TILE_ROWS = 4096
-# A table's signs are read as one number in base 3, which must fit 64 bits.
-MAX_BITS_PER_TABLE = 39
+# A cell holds up to 2^5 buckets, but a table has at least 2^3 cells, so that a small one still keeps a few tasks busy.
+MAX_BITS_WITHIN_CELL, MIN_CELL_BITS = 5, 3
+# A tile's offers hold about this many numbers, a sparse vector being reckoned at 256.
+TILE_NUMBERS, SPARSE_VECTOR_NUMBERS = 1 << 21, 256
+# Drawn planes with more entries than this are kept as their seed.
+MAX_STORED_ENTRIES = 1 << 17
 
-_BUCKET_KEYS = ["table_no", "code"]
 _DIRECTION_BITS = 44
-# Cosines computed at a time: few enough to stay in the processor's cache.
-_COSINES_PER_PRODUCT = 1 << 16
-# The linear congruential generator specified for java.util.Random, so a seed gives the same planes as on the JVM.
-_MULTIPLIER, _INCREMENT, _MODULUS = 25214903917, 11, 1 << 48
-
-# Positions of seekers and of offers within a tile, and the cosines or distances between them.
-_Found = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-
-def draw_planes(n_planes: int, width: int, seed: int = 0) -> np.ndarray:
-    """Planes filled one after another with values uniform in [-1, 1)."""
-    draws, state = np.empty(n_planes * width), (seed ^ _MULTIPLIER) % _MODULUS
-    for slot in range(len(draws)):
-        high = (_MULTIPLIER * state + _INCREMENT) % _MODULUS
-        state = (_MULTIPLIER * high + _INCREMENT) % _MODULUS
-        draws[slot] = ((high >> 22 << 27) + (state >> 21)) / (1 << 53)
-    return 2 * draws.reshape(n_planes, width) - 1
 
 
 def _bits_for_bucket_size(n_rows: int, bucket_rows: int) -> int:
@@ -77,36 +71,8 @@ def _bits_for_bucket_size(n_rows: int, bucket_rows: int) -> int:
     return min(max(1, (n_rows // bucket_rows).bit_length() - 1), MAX_BITS_PER_TABLE)
 
 
-def _bucket_codes(vectors: np.ndarray, planes: np.ndarray, bits: int) -> np.ndarray:
-    """One integer per vector and table: its signs against that table's ``bits`` planes, read in base 3."""
-    if bits > MAX_BITS_PER_TABLE:
-        raise ValueError(f"a hash table can have at most {MAX_BITS_PER_TABLE} planes")
-    products = vectors @ planes.T
-    digits = (products >= 0).astype(np.int8) + (products > 0)
-    return digits.reshape(len(vectors), len(planes) // bits, bits) @ 3 ** np.arange(bits, dtype=np.int64)
-
-
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Rows scaled to length 1. Zero rows stay zero, which puts them at cosine distance 1 from everything."""
-    # Scaling by a power of two first is exact, and keeps the squares of huge and tiny entries within range.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return matrix / np.where(norms > 0, norms, 1.0)[:, None]
-
-
-def _rounded_distances(cosines: np.ndarray) -> np.ndarray:
-    """One minus the cosines, rounded so that parallel vectors tie at exactly 0."""
-    return np.abs(np.round(1 - cosines, DISTANCE_DECIMALS))
-
-
-def _checked_matrix(lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Any lists as a matrix, and which of them are unusable: not ``width`` finite numbers. Their rows are zero."""
-    whole = lists.value_lengths().fill_null(-1).to_numpy() == width
-    matrix = np.zeros((len(lists), width))
-    matrix[whole] = to_matrix(lists.filter(whole), width)
-    unusable = ~(whole & np.isfinite(matrix).all(axis=1))
-    matrix[unusable] = 0
-    return matrix, unusable
+def _cell_bits(bits: int) -> int:
+    return max(bits - MAX_BITS_WITHIN_CELL, min(bits, MIN_CELL_BITS))
 
 
 def cosine_distance(a: Column | str, b: Column | str, width: int) -> Column:
@@ -117,9 +83,9 @@ def cosine_distance(a: Column | str, b: Column | str, width: int) -> Column:
 
     @F.arrow_udf("double")
     def distance(left: pa.Array, right: pa.Array) -> pa.Array:
-        (ours, bad_ours), (theirs, bad_theirs) = _checked_matrix(left, width), _checked_matrix(right, width)
-        cosines = np.einsum("ij,ij->i", _unit_rows(ours), _unit_rows(theirs))
-        return pa.array(_rounded_distances(cosines), mask=bad_ours | bad_theirs)
+        (ours, bad_ours), (theirs, bad_theirs) = DenseRows.checked(left, width), DenseRows.checked(right, width)
+        cosines = np.einsum("ij,ij->i", unit_rows(rescaled(ours)).values, unit_rows(rescaled(theirs)).values)
+        return pa.array(rounded_distances(cosines), mask=bad_ours | bad_theirs)
 
     return distance(a, b)
 
@@ -131,116 +97,32 @@ def hash_distance(a: Column | str, b: Column | str, n_tables: int, bits_per_tabl
     return F.array_min(F.array(*per_table))
 
 
-def _pack(words: np.ndarray) -> pa.BinaryArray:
-    """Each row of a matrix of 64-bit words as a byte string."""
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(words))]
-    return pa.Array.from_buffers(pa.binary(8 * words.shape[1]), len(words), buffers).cast(pa.binary())
-
-
-def _unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors in byte strings of equal length."""
-    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.float64).reshape(len(packed), -1)
-
-
-def _bucket_members(indexed: DataFrame) -> DataFrame:
-    """One row per indexed vector and hash table, of the same size in every table."""
-    return indexed.select(F.posexplode("codes").alias(*_BUCKET_KEYS), "id", "seeks", "offers", "packed")
-
-
-def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Send each seeker to one row of its bucket's tiles and each offer to one column."""
-    crowded, none_crowded = broadcast_if_small(
-        members.groupBy(*_BUCKET_KEYS)
-        .agg(
-            F.ceil(F.count_if("seeks") / tile_rows).cast("int").alias("n_tile_rows"),
-            F.ceil(F.count_if("offers") / tile_rows).cast("int").alias("n_tile_cols"),
-        )
-        .where(F.greatest("n_tile_rows", "n_tile_cols") > 1)
-    )
-    if none_crowded:
-        return members.withColumns({"tile_row": F.lit(0), "tile_col": F.lit(0)})
-
-    n_rows, n_cols = F.greatest("n_tile_rows", F.lit(1)), F.greatest("n_tile_cols", F.lit(1))
-    own_row, own_col = F.pmod(F.hash("id"), n_rows), F.pmod(F.hash("id"), n_cols)
-    seeks, offers, step = F.col("seeks"), F.col("offers"), F.col("step")
-    in_own_row, in_own_col = F.col("tile_row") == own_row, F.col("tile_col") == own_col
-    # Steps from 0 up walk along the member's own row as a seeker; negative steps walk its own column as an offer.
-    steps = F.sequence(F.when(offers, -n_rows).otherwise(0), F.when(seeks, n_cols).otherwise(0) - 1)
-    return (
-        members.join(crowded, _BUCKET_KEYS, "left")
-        .withColumn("step", F.explode(steps))
-        .withColumn("tile_row", F.when(step < 0, -1 - step).otherwise(own_row))
-        .withColumn("tile_col", F.when(step < 0, own_col).otherwise(step))
-        .where(~(seeks & (step < 0) & in_own_row))
-        .withColumns({"seeks": seeks & in_own_row, "offers": offers & in_own_col})
-        .select(*members.columns, "tile_row", "tile_col")
-    )
-
-
-class _Tile:
-    """The members of one tile as arrays in id order, so that comparing positions compares ids."""
-
-    def __init__(self, members: pa.Table, planes: np.ndarray, bits: int) -> None:
-        ids = members["id"].to_numpy()
-        by_id = np.argsort(ids)
-        self.ids, self.vectors = ids[by_id], _unpack(members["packed"])[by_id]
-        self.units = _unit_rows(self.vectors)
-        self.seekers, self.offers = (np.flatnonzero(members[role].to_numpy()[by_id]) for role in ("seeks", "offers"))
-        self.is_diagonal = members["tile_row"][0] == members["tile_col"][0]
-        self.table_no, self.bits = members["table_no"][0].as_py(), bits
-        self.earlier_planes = planes[: self.table_no * bits]
-        self._codes = np.full((len(ids), self.table_no), -1)
-
-    def earlier_codes(self, positions: np.ndarray) -> np.ndarray:
-        """The codes of some members in the tables before this one, computed when they are first asked for."""
-        new = np.unique(positions[(self._codes[positions, :1] < 0).any(axis=1)])
-        if len(new):
-            self._codes[new] = _bucket_codes(self.vectors[new], self.earlier_planes, self.bits)
-        return self._codes[positions]
-
-    def cosines(self, upper_half: bool = False) -> _Found:
-        """The cosines of seekers × offers, a few seekers at a time, each in the memory of the one before."""
-        if len(self.offers) == 0:
-            return
-        offered, step = self.units[self.offers], max(_COSINES_PER_PRODUCT // len(self.offers), 1)
-        memory = np.empty(min(step, len(self.seekers)) * len(self.offers))
-        for start in range(0, len(self.seekers), step):
-            first = start if upper_half else 0
-            seekers, offers = self.seekers[start : start + step], self.offers[first:]
-            out = memory[: len(seekers) * len(offers)].reshape(len(seekers), len(offers))
-            yield seekers, offers, np.matmul(self.units[seekers], offered[first:].T, out=out)
-
-
-def _search_tiles(tiles: DataFrame, planes: np.ndarray, bits: int, search: Callable[[_Tile], _Found]) -> DataFrame:
-    """``seeker_id, offer_id, distance`` of what ``search`` finds in each tile, less what an earlier table found."""
-
-    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = _Tile(pa.Table.from_batches(batches), planes, bits)
-        for a, b, distances in search(tile):
-            is_new = (tile.earlier_codes(a) != tile.earlier_codes(b)).all(axis=1)
-            if is_new.any():
-                yield pa.record_batch(
-                    {"seeker_id": tile.ids[a[is_new]], "offer_id": tile.ids[b[is_new]], "distance": distances[is_new]}
-                )
-
-    by_tile = tiles.groupBy("code", "table_no", "tile_row", "tile_col")
-    return by_tile.applyInArrow(search_tile, "seeker_id bigint, offer_id bigint, distance double")
+def _members(indexed: DataFrame) -> DataFrame:
+    """One row per indexed vector and visit. A vector offers itself only where it arrives without crossing a plane."""
+    visits = indexed.select("id", "seeks", "offers", "packed", F.inline("visits"))
+    return visits.withColumn("offers", F.col("offers") & (F.col("budget") == BUDGET))
 
 
 class _LshParams(VectorStage):
     numHashTables = Param(Params._dummy(), "numHashTables", "number of hash tables", TypeConverters.toInt)
     bitsPerTable = Param(Params._dummy(), "bitsPerTable", "planes per hash table", TypeConverters.toInt)
+    probeMargin = Param(
+        Params._dummy(), "probeMargin", "searches also cross planes whose margins sum to this", TypeConverters.toFloat
+    )
     seed = Param(Params._dummy(), "seed", "seed of the drawn planes", TypeConverters.toInt)
     planes = Param(
         Params._dummy(), "planes", "the planes, table after table; drawn unless given", TypeConverters.toListListFloat
     )
-    tileRows = Param(Params._dummy(), "tileRows", "larger buckets are spread over several tasks", TypeConverters.toInt)
+    sparse = Param(
+        Params._dummy(), "sparse", "search by non-zero entries; by default if those are few", TypeConverters.toBoolean
+    )
+    tileRows = Param(Params._dummy(), "tileRows", "larger cells are spread over several tasks", TypeConverters.toInt)
     indexShards = Param(Params._dummy(), "indexShards", "number of folders of a saved index", TypeConverters.toInt)
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(outputCol="hashes", numHashTables=1, bitsPerTable=1, seed=0)
-        self._setDefault(tileRows=TILE_ROWS, indexShards=INDEX_SHARDS)
+        self._setDefault(outputCol="hashes", numHashTables=1, bitsPerTable=1, probeMargin=0.0, seed=0)
+        self._setDefault(sparse=False, indexShards=INDEX_SHARDS)
 
     def getBitsPerTable(self) -> int:
         return self.getOrDefault(self.bitsPerTable)
@@ -250,9 +132,25 @@ class _LshParams(VectorStage):
             return len(self.getOrDefault(self.planes)) // self.getBitsPerTable()
         return self.getOrDefault(self.numHashTables)
 
+    def getProbeMargin(self) -> float:
+        return self.getOrDefault(self.probeMargin)
+
+    def _holds_ml_vectors(self, df: DataFrame) -> bool:
+        return self.getInputCol() in df.columns and isinstance(df.schema[self.getInputCol()].dataType, VectorUDT)
+
+    def _with_rows(self, df: DataFrame, kind: type[Rows]) -> DataFrame:
+        """Add the input column under the name VECTOR, in the form from which tasks make that kind of rows."""
+        if kind is DenseRows:
+            return self._with_vector(df)
+        if self._holds_ml_vectors(df):
+            return df.withColumn(VECTOR, F.unwrap_udt(df[self.getInputCol()]))
+        unwrapped = F.struct(F.lit(1), F.lit(None), F.lit(None), VECTOR)
+        fields = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+        return self._with_vector(df).withColumn(VECTOR, unwrapped.cast(fields))
+
 
 class HyperplaneLsh(Estimator, _LshParams):
-    """Draws the planes. The data is read only to find the width, and not at all if that is known."""
+    """Draws the planes. The data is read only to find the width, and whether ML vectors are mostly zeros."""
 
     def __init__(self, **params) -> None:
         super().__init__()
@@ -264,23 +162,38 @@ class HyperplaneLsh(Estimator, _LshParams):
     def setBitsPerTable(self, value: int) -> Self:
         return self._set(bitsPerTable=value)
 
-    def tuneFor(self, numRows: int, distance: float, recall: float = 0.99) -> Self:
-        """Keep buckets small at ``numRows``, with tables enough to find a pair at ``distance`` with ``recall``."""
+    def setProbeMargin(self, value: float) -> Self:
+        return self._set(probeMargin=value)
+
+    def tuneFor(self, numRows: int, distance: float, recall: float = RECALL, seekerShare: float = 0.25) -> Self:
+        """Keep buckets small at ``numRows``, with tables and probes that find a pair at ``distance`` with ``recall``.
+
+        ``seekerShare`` is the share of the rows that look for partners. Pass 1 for ``approxSelfJoin`` only.
+        """
         bits = _bits_for_bucket_size(numRows, TARGET_BUCKET_ROWS)
-        same_bucket = (1 - math.acos(1 - distance) / math.pi) ** bits
-        n_tables = 1 if same_bucket >= recall else math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
-        return self._set(bitsPerTable=bits, numHashTables=n_tables)
+        n_tables, probe_margin = plan_probes(bits, _cell_bits(bits), distance, recall, seekerShare)
+        return self._set(bitsPerTable=bits, numHashTables=n_tables, probeMargin=probe_margin)
 
     def _fit(self, dataset: DataFrame) -> "HyperplaneLshModel":
         self._check_output(dataset, "array<int>")
-        vectors, bits = self._with_vector(dataset), self.getBitsPerTable()
+        model, bits = self._copyValues(HyperplaneLshModel()), self.getBitsPerTable()
         if self.isDefined(self.planes):
-            planes = np.array(self.getOrDefault(self.planes))
-        else:
-            planes = draw_planes(self.getNumHashTables() * bits, self._width(vectors), self.getOrDefault(self.seed))
-        if planes.size == 0 or len(planes) % bits:
-            raise ValueError(f"need whole tables of {bits} planes over at least one feature; got shape {planes.shape}")
-        return self._copyValues(HyperplaneLshModel()).setParams(planes=planes.tolist())
+            model.setParams(numFeatures=np.shape(self.getOrDefault(self.planes))[-1])
+        if not self._holds_ml_vectors(dataset):
+            model.setParams(numFeatures=model._width(self._with_vector(dataset)))
+        elif not (model.isSet("numFeatures") and model.isSet("sparse")):
+            n_stored = F.array_size(f"{VECTOR}.values")
+            width = F.mode(F.coalesce(f"{VECTOR}.size", F.nullifzero(n_stored)), deterministic=True)
+            width, fill = self._with_rows(dataset, SparseRows).agg(F.zeroifnull(width), F.avg(n_stored)).first()
+            found = {"numFeatures": width, "sparse": 8 * (fill or 0) < width}
+            model.setParams(**{name: value for name, value in found.items() if not model.isSet(name)})
+
+        planes = model.getHashTables().planes
+        if planes.n_planes * planes.width == 0 or planes.n_planes % bits:
+            raise ValueError(f"need whole tables of {bits} planes; got {planes.n_planes} over {planes.width} features")
+        if planes.n_planes * planes.width <= MAX_STORED_ENTRIES:
+            model.setParams(planes=model.getPlanes().tolist())
+        return model
 
 
 class HyperplaneLshModel(Model, _LshParams):
@@ -288,63 +201,106 @@ class HyperplaneLshModel(Model, _LshParams):
 
     Vectors without exactly one finite entry per feature hash to null and take no part in searches. The joins identify
     vectors by a unique integer column and return ids; the similarity join can also take and return any rows.
+
+    ML vectors are hashed by their non-zero entries, and searched that way if ``sparse`` is set. Their width then costs
+    nothing: planes that are too large to store are drawn from the seed just where a vector has an entry.
     """
 
     def __init__(self, **params) -> None:
         super().__init__()
         self._set(**params)
 
+    def getHashTables(self) -> HashTables:
+        bits, kind = self.getBitsPerTable(), SparseRows if self.getOrDefault(self.sparse) else DenseRows
+        matrix = np.array(self.getOrDefault(self.planes)) if self.isDefined(self.planes) else None
+        n_planes = self.getNumHashTables() * bits if matrix is None else len(matrix)
+        planes = Planes(n_planes, self.getNumFeatures(), self.getOrDefault(self.seed), matrix)
+        return HashTables(planes, bits, _cell_bits(bits), self.getProbeMargin(), kind)
+
     def getPlanes(self) -> np.ndarray:
-        return np.array(self.getOrDefault(self.planes))
+        planes = self.getHashTables().planes
+        return planes.columns(np.arange(planes.n_planes), np.arange(planes.width))
 
     def getNumFeatures(self) -> int:
+        if self.isDefined(self.numFeatures):
+            return self.getOrDefault(self.numFeatures)
         return len(self.getOrDefault(self.planes)[0])
 
-    def signs(self, vector: Column | str) -> Column:
+    def getTileRows(self) -> int:
+        if self.isDefined(self.tileRows):
+            return self.getOrDefault(self.tileRows)
+        n_numbers = SPARSE_VECTOR_NUMBERS if self.getOrDefault(self.sparse) else self.getNumFeatures()
+        return max(TILE_NUMBERS // max(n_numbers, N_FEATURES), 1)
+
+    def signs(self, vector: Column | str, kind: type[Rows] = DenseRows) -> Column:
         """The side of each plane that an ``array<double>`` lies on: -1, 1, or 0 within the plane."""
-        planes = self.getPlanes()
+        planes = self.getHashTables().planes
 
         @F.arrow_udf("array<int>")
         def plane_signs(vectors: pa.Array) -> pa.Array:
-            matrix, unusable = _checked_matrix(vectors, planes.shape[1])
-            return to_lists(np.sign(matrix @ planes.T).astype(np.int32), unusable)
+            rows, unusable = kind.checked(vectors, planes.width)
+            return to_lists(np.sign(planes.products(rescaled(rows))).astype(np.int32), unusable)
 
         return plane_signs(vector)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self._check_output(dataset, "array<int>")
-        return self._with_vector(dataset).withColumn(self.getOutputCol(), self.signs(VECTOR)).drop(VECTOR)
+        kind = SparseRows if self._holds_ml_vectors(dataset) else DenseRows
+        return self._with_rows(dataset, kind).withColumn(self.getOutputCol(), self.signs(VECTOR, kind)).drop(VECTOR)
 
-    def index(self, dataset: DataFrame, idCol: str) -> DataFrame:
-        """The usable vectors with their buckets: the form in which a collection is searched."""
+    def _index(self, dataset: DataFrame, idCol: str, seeks: bool, offers: bool, by_bucket: bool = False) -> DataFrame:
+        """The usable vectors with their ``visits``: their own cell in each table and, if they seek, all they probe."""
         if not isinstance(dataset.schema[idCol].dataType, IntegralType):
             raise TypeError(f"id column {idCol!r} must hold integers")
-        planes, bits = self.getPlanes(), self.getBitsPerTable()
+        tables = self.getHashTables()
+        planes = slice(tables.bits if by_bucket else tables.cell_bits)
 
         def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                matrix = to_matrix(batch[VECTOR], planes.shape[1])
-                codes = _bucket_codes(matrix, planes, bits)
-                yield pa.record_batch({"id": batch["id"], "codes": to_lists(codes), "packed": _pack(matrix + 0.0)})
+                rows, unusable = tables.kind.checked(batch[VECTOR], tables.planes.width)
+                rows = rescaled(rows[np.flatnonzero(~unusable)])
+                starts = np.arange(len(rows)), np.full(len(rows), BUDGET if seeks else 0, np.int16)
+                probes = [tables.sides(rows, table_no).probes(*starts, planes) for table_no in range(len(tables))]
+                table_nos = np.repeat(np.arange(len(tables), dtype=np.int32), [len(owners) for owners, _, _ in probes])
+                owners, codes, budgets = map(np.concatenate, zip(*probes))
+                fields = {"table_no": table_nos, "code": codes, "budget": budgets if seeks else budgets + BUDGET}
+                by_owner = pa.record_batch(fields).to_struct_array().take(np.argsort(owners, kind="stable"))
+                visits = pa.ListArray.from_arrays(np.r_[0, np.bincount(owners).cumsum()].astype(np.int32), by_owner)
+                yield pa.record_batch({"id": batch["id"].filter(~unusable), "visits": visits, "packed": rows.pack()})
 
         return (
-            self._with_vector(dataset)
-            .where(all_finite(F.col(VECTOR), planes.shape[1]))
+            self._with_rows(dataset, tables.kind)
             .select(dataset[idCol].cast("bigint").alias("id"), VECTOR)
             .mapInArrow(hash_batches, INDEX_SCHEMA)
+            .withColumns({"seeks": F.lit(seeks), "offers": F.lit(offers)})
         )
 
     def approxNearestNeighbors(
         self, dataset: DataFrame, key: Vector | Sequence[float], k: int, idCol: str, distCol: str = "distance"
     ) -> DataFrame:
-        """The ``k`` rows nearest to ``key`` among those sharing a bucket with it, with ``rank_no``. No shuffle."""
-        key = key.toArray() if isinstance(key, Vector) else np.asarray(key, dtype=float)
-        key_signs = F.lit(np.sign(self.getPlanes() @ key).astype(int).tolist())
+        """The ``k`` rows nearest to ``key`` among those in the buckets that it probes, with ``rank_no``. No shuffle."""
+        tables, key = self.getHashTables(), key if isinstance(key, Vector) else DenseVector(key)
+        unwrapped = pa.array([VectorUDT().serialize(key)], to_arrow_type(VectorUDT.sqlType()))
+        listed = unwrapped if tables.kind is SparseRows else pa.array([key.toArray()])
+        key_row, (is_unusable,) = tables.kind.checked(listed, tables.planes.width)
+        if is_unusable:
+            raise ValueError(f"the key must have {tables.planes.width} finite entries")
+        packed_key = key_row.pack()[0].as_py()
+
+        @F.arrow_udf("double")
+        def distance_if_probed(vectors: pa.Array) -> pa.Array:
+            rows, unusable = tables.kind.checked(vectors, tables.planes.width)
+            rows = rescaled(tables.kind.unpack([packed_key, *rows.pack().to_pylist()]))
+            keys, others, units = np.zeros(len(vectors), int), np.arange(1, len(rows)), unit_rows(rows)
+            is_probed = np.any([tables.sides(rows, no).reach(keys, others) for no in range(len(tables))], axis=0)
+            return pa.array(rounded_distances(units.products(units[keys[:1]])[1:, 0]), mask=unusable | ~is_probed)
+
+        # Marked so that the filter does not compute every distance a second time.
         return (
-            self._with_vector(dataset)
-            .withColumns({"_signs": self.signs(VECTOR), distCol: cosine_distance(VECTOR, F.lit(key), len(key))})
-            .where(hash_distance("_signs", key_signs, self.getNumHashTables(), self.getBitsPerTable()) == 0)
-            .drop(VECTOR, "_signs")
+            self._with_rows(dataset, tables.kind)
+            .withColumn(distCol, distance_if_probed.asNondeterministic()(VECTOR))
+            .where(F.col(distCol).isNotNull())
+            .drop(VECTOR)
             .orderBy(distCol, idCol)
             .limit(k)
             .withColumn("rank_no", F.row_number().over(Window.orderBy(distCol, idCol)))
@@ -353,7 +309,7 @@ class HyperplaneLshModel(Model, _LshParams):
     def approxSimilarityJoin(
         self, left: DataFrame, right: DataFrame, threshold: float, idCol: str | None = None, distCol: str = "distance"
     ) -> DataFrame:
-        """The pairs that share a bucket and are closer than ``threshold``, with their distance.
+        """The pairs closer than ``threshold`` whose left vector probes the right one's bucket, with their distance.
 
         They are named by ``left_id`` and ``right_id``. Without ``idCol`` they are the whole rows, as ``datasetA`` and
         ``datasetB``, which are joined back after the search so that they do not travel to every table.
@@ -369,114 +325,85 @@ class HyperplaneLshModel(Model, _LshParams):
                 .join(theirs.select(F.col("_id").alias("right_id"), "datasetB"), "right_id")
                 .select("datasetA", "datasetB", distCol)
             )
-        seekers = self.index(left, idCol).withColumns({"seeks": F.lit(True), "offers": F.lit(False)})
-        offers = self.index(right, idCol).withColumns({"seeks": F.lit(False), "offers": F.lit(True)})
-        members = _bucket_members(seekers.unionByName(offers).checkpoint())
-        return self._close_pairs(members, threshold).toDF("left_id", "right_id", distCol)
+        seekers = self._index(left, idCol, seeks=True, offers=False)
+        indexed = seekers.unionByName(self._index(right, idCol, seeks=False, offers=True)).checkpoint()
+        return self._close_pairs(_members(indexed), threshold).toDF("left_id", "right_id", distCol)
 
     def approxSelfJoin(self, dataset: DataFrame, threshold: float, idCol: str) -> DataFrame:
-        """``id_a, id_b, distance``: the same within one table, each pair once with its lower id first."""
+        """``id_a, id_b, distance``: the pairs in one table of which either probes the other, with the lower id first."""
         ensure_checkpoint_dir(dataset.sparkSession)
-        indexed = self.index(dataset, idCol).checkpoint().withColumns({"seeks": F.lit(True), "offers": F.lit(True)})
-        members = _bucket_members(indexed)
-        return self._close_pairs(members, threshold, unordered=True).toDF("id_a", "id_b", "distance")
+        members = _members(self._index(dataset, idCol, seeks=True, offers=True).checkpoint())
+        return self._close_pairs(members, threshold, mutual=True).toDF("id_a", "id_b", "distance")
 
     def saveIndex(self, dataset: DataFrame, idCol: str, path: str) -> None:
         """Store a collection bucket by bucket, in ``indexShards`` folders, for ``matchIndex``."""
-        indexed = self.index(dataset, idCol).withColumns({"seeks": F.lit(False), "offers": F.lit(True)})
-        members = _bucket_members(indexed).withColumn("shard", self._shard()).hint("rebalance", "shard")
-        in_order = members.sortWithinPartitions("shard", *_BUCKET_KEYS)
+        members = _members(self._index(dataset, idCol, seeks=False, offers=True, by_bucket=True))
+        sharded = members.select(*CELL_KEYS, "id", "packed", self._shard().alias("shard")).hint("rebalance", "shard")
+        in_order = sharded.sortWithinPartitions("shard", *CELL_KEYS)
         in_order.write.options(**MARK_SUCCESS).partitionBy("shard").parquet(path)
 
+    def _cell_of_bucket(self) -> Column:
+        return F.col("code") % 3 ** _cell_bits(self.getBitsPerTable())
+
     def _shard(self) -> Column:
-        return F.pmod(F.hash(*_BUCKET_KEYS), F.lit(self.getOrDefault(self.indexShards)))
+        return F.pmod(F.hash("table_no", self._cell_of_bucket()), F.lit(self.getOrDefault(self.indexShards)))
 
     def matchIndex(self, dataset: DataFrame, index: DataFrame, threshold: float, idCol: str) -> DataFrame:
         """``new_id, stored_id, distance``: a similarity join of a few new vectors with a large saved ``index``.
 
-        Only the shards that a new vector falls in are read, and of those only its buckets are shuffled.
+        Only the shards that a new vector probes are read, and of those only the probed buckets are shuffled.
         """
         ensure_checkpoint_dir(dataset.sparkSession)
-        new = self.index(dataset, idCol).checkpoint()
-        seekers = _bucket_members(new.withColumns({"seeks": F.lit(True), "offers": F.lit(False)}))
-        visited, _ = broadcast_if_small(seekers.select(*_BUCKET_KEYS).distinct())
-        shards = [shard for (shard,) in visited.select(self._shard()).distinct().collect()]
-        offers = index.where(F.col("shard").isin(shards)).drop("shard")
-        members = seekers.unionByName(offers.join(visited, _BUCKET_KEYS, "left_semi"))
+        new = dataset.select(idCol, self.getInputCol()).checkpoint()
+        probes = _members(self._index(new, idCol, seeks=True, offers=False, by_bucket=True))
+        probed, _ = broadcast_if_small(probes.select(*CELL_KEYS).distinct())
+        shards = [shard for (shard,) in probed.select(self._shard()).distinct().collect()]
+        roles = {"seeks": F.lit(False), "offers": F.lit(True), "budget": F.lit(BUDGET).cast("smallint")}
+        offers = index.where(F.col("shard").isin(shards)).drop("shard").join(probed, CELL_KEYS, "left_semi")
+        seekers = _members(self._index(new, idCol, seeks=True, offers=False))
+        members = seekers.unionByName(offers.withColumns({"code": self._cell_of_bucket(), **roles}))
         return self._close_pairs(members, threshold).toDF("new_id", "stored_id", "distance")
 
     def approxNeighborJoin(
         self, keys: DataFrame, neighbors: DataFrame, k: int, idCol: str, skipSelf: bool = False
     ) -> DataFrame:
-        """``key_id, neighbour_id, distance, rank_no``: every key's ``k`` nearest bucket mates, lower id on ties.
+        """``key_id, neighbour_id, distance, rank_no``: every key's ``k`` nearest probed vectors, lower id on ties.
 
-        Among neighbours that point the same way only the lowest ids can ever rank, so the others are not compared. The
-        result is the same, and a large group of equal or rescaled vectors costs linear rather than quadratic time.
+        Among neighbours that point the same way only the lowest ids can ever rank, so the others are not compared, and
+        a crowd of close ones is pruned by its distances to pivots. Neither changes the result.
         """
-        planes, bits = self.getPlanes(), self.getBitsPerTable()
-        n_wanted, steps_per_unit = k + skipSelf, 10.0**DISTANCE_DECIMALS
+        tables, n_wanted = self.getHashTables(), k + skipSelf
 
         # Rescaled copies differ in the last bits of their unit vectors, far below the decimals of a distance.
         @F.arrow_udf("binary")
         def direction(packed: pa.Array) -> pa.Array:
-            vectors = _unpack(packed)
-            units, codes = _unit_rows(vectors), _bucket_codes(vectors, planes, bits)
-            return _pack(np.hstack([np.rint(np.ldexp(units, _DIRECTION_BITS)).astype(np.int64), codes]))
-
-        def nearest_in_tile(tile: _Tile) -> _Found:
-            for seekers, offers, ranks in tile.cosines():
-                # One exact number per pair orders by rounded distance and then by id, so ties cost nothing extra.
-                np.subtract(1, ranks, out=ranks)
-                np.rint(np.multiply(ranks, steps_per_unit, out=ranks), out=ranks)
-                np.add(np.multiply(ranks, len(offers), out=ranks), np.arange(len(offers), dtype=float), out=ranks)
-                n_kept = min(n_wanted, len(offers))
-                ranks.partition(n_kept - 1, axis=1)
-                steps, columns = np.divmod(ranks[:, :n_kept].ravel().astype(np.int64), len(offers))
-                yield seekers.repeat(n_kept), offers[columns], steps / steps_per_unit
+            rows = tables.kind.unpack(packed.to_pylist())
+            codes = np.stack([bucket_codes(tables.sides(rows, no).signs) for no in range(len(tables))], axis=1)
+            rounded = replace(rows, values=np.rint(np.ldexp(unit_rows(rows).values, _DIRECTION_BITS)))
+            return pc.binary_join_element_wise(rounded.pack(), pack_rows(codes), b"")
 
         ensure_checkpoint_dir(keys.sparkSession)
-        seeking = self.index(keys, idCol).withColumns({"seeks": F.lit(True), "offers": F.lit(False)})
         offered = (
-            self.index(neighbors, idCol)
+            self._index(neighbors, idCol, seeks=False, offers=True)
             .withColumn("direction", F.md5(direction("packed")))
             .withColumn("copy_no", F.row_number().over(Window.partitionBy("direction").orderBy("id")))
             .where(F.col("copy_no") <= n_wanted)
             .drop("direction", "copy_no")
-            .withColumns({"seeks": F.lit(False), "offers": F.lit(True)})
         )
-        members = _bucket_members(seeking.unionByName(offered).checkpoint())
-        pairs = _search_tiles(_tiles(members, self.getOrDefault(self.tileRows)), planes, bits, nearest_in_tile)
+        members = _members(self._index(keys, idCol, seeks=True, offers=False).unionByName(offered).checkpoint())
+        pairs = nearest_pairs(members, tables, self.getTileRows(), n_wanted)
         if skipSelf:
             pairs = pairs.where(F.col("seeker_id") != F.col("offer_id"))
         nearest_first = Window.partitionBy("seeker_id").orderBy("distance", "offer_id")
         ranked = pairs.withColumn("rank_no", F.row_number().over(nearest_first)).where(F.col("rank_no") <= k)
         return ranked.toDF("key_id", "neighbour_id", "distance", "rank_no")
 
-    def _close_pairs(self, members: DataFrame, threshold: float, unordered: bool = False) -> DataFrame:
-        """The bucket mates strictly closer than ``threshold``, once each; if ``unordered``, lower id first."""
-        width, lowest_cosine = self.getNumFeatures(), 1 - threshold - 10.0**-DISTANCE_DECIMALS
-
-        def close_in_tile(tile: _Tile) -> _Found:
-            only_ascending = unordered and tile.is_diagonal
-            for seekers, offers, cosines in tile.cosines(only_ascending):
-                is_close = cosines >= lowest_cosine
-                if tile.table_no and np.count_nonzero(is_close) > is_close.size // 8:
-                    # A dense cluster has nearly all met in the first table; drop that before any work per pair.
-                    is_close &= tile.earlier_codes(seekers)[:, :1] != tile.earlier_codes(offers)[:, 0]
-                cells = np.flatnonzero(is_close)
-                a, b = seekers[cells // len(offers)], offers[cells % len(offers)]
-                distances = _rounded_distances(cosines.ravel()[cells])
-                keep = (distances < threshold) & ((a < b) | (not only_ascending))
-                a, b = (np.minimum(a, b), np.maximum(a, b)) if unordered else (a, b)
-                yield a[keep], b[keep], distances[keep]
-
+    def _close_pairs(self, members: DataFrame, threshold: float, mutual: bool = False) -> DataFrame:
         if threshold <= 1:
             # Zero vectors share one bucket in every table, but are at distance 1 even from each other.
-            members = members.where(~F.startswith("packed", F.lit(bytes(8 * width))))
-        tiles = _tiles(members, self.getOrDefault(self.tileRows))
-        if unordered:
-            tiles = tiles.where(F.col("tile_row") <= F.col("tile_col"))
-        return _search_tiles(tiles, self.getPlanes(), self.getBitsPerTable(), close_in_tile)
+            n_zeros = 0 if self.getOrDefault(self.sparse) else self.getNumFeatures()
+            members = members.where(F.col("packed") != F.lit(bytes(8 * n_zeros)))
+        return close_pairs(members, self.getHashTables(), self.getTileRows(), threshold, mutual)
 
 
 def lsh_fit_and_hash(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -491,25 +418,73 @@ def lsh_fit_and_hash(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return model.transform(vectors).select("vec_id", "hashes")
 
 
-def lsh_similarity_join(spark: SparkSession, data_dir: str, threshold: float = MATCH_DISTANCE) -> DataFrame:
+def order_baskets(lines: DataFrame, width: int = BASKET_WIDTH) -> DataFrame:
+    """Each order as a sparse ``basket`` with ``n_entries``: its quantities, summed by part number modulo ``width``.
+
+    Lines without a part or a finite quantity add nothing. They are summed before an order's entries are gathered, so
+    even an order of most lines gives a row of at most ``width`` entries.
+    """
+    index, quantity = F.pmod("l_partkey", F.lit(width)).cast("int").alias("index"), F.col("l_quantity")
+    entry = F.when(F.col("index").isNotNull() & (F.col("value") != 0), F.struct("index", "value"))
+    basket = sparse_vector(width, F.col("entries.index"), F.col("entries.value"))
+    return (
+        lines.groupBy("l_orderkey", index)
+        .agg(F.sum(F.when(F.abs(quantity) < math.inf, quantity)).alias("value"))
+        .groupBy("l_orderkey")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("l_orderkey", F.array_size("entries").alias("n_entries"), basket.alias("basket"))
+    )
+
+
+def lsh_sparse_hash(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hash every order's basket of parts, a sparse vector in 262,144 dimensions, with a saved and reloaded model."""
+    shared_dir = ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{shared_dir}/sparse-hashing-{uuid4().hex}"
+    baskets = order_baskets(spark.read.schema(LINEITEM).parquet(f"{data_dir}/lineitem.parquet")).checkpoint()
+
+    lsh = HyperplaneLsh(inputCol="basket", numHashTables=N_TABLES)
+    if baskets.isEmpty():
+        lsh.setParams(numFeatures=BASKET_WIDTH)
+    lsh.fit(baskets).save(next_version(spark, f"{out_dir}/model"))
+
+    model = HyperplaneLshModel.load(latest_version(spark, f"{out_dir}/model", SAVED_STAGE))
+    return model.transform(baskets).drop("basket")
+
+
+def nearest_baskets(spark: SparkSession, data_dir: str, threshold: float = MATCH_DISTANCE) -> DataFrame:
+    """Match each order to the one whose basket has most nearly the same proportions, if any is within ``threshold``."""
+    ensure_checkpoint_dir(spark)
+    lines = spark.read.schema(LINEITEM).parquet(f"{data_dir}/lineitem.parquet")
+    baskets = order_baskets(lines).where(F.col("n_entries") > 0).checkpoint()
+    lsh = HyperplaneLsh(inputCol="basket", numFeatures=BASKET_WIDTH, sparse=True)
+    model = lsh.tuneFor(baskets.count(), threshold, seekerShare=0.5).fit(baskets)
+    nearest = model.approxNeighborJoin(baskets, baskets, 1, "l_orderkey", skipSelf=True).drop("rank_no")
+    return nearest.where(F.col("distance") < threshold).toDF("l_orderkey", "nearest_order", "distance")
+
+
+def lsh_similarity_join(
+    spark: SparkSession, data_dir: str, threshold: float = MATCH_DISTANCE, recall: float = RECALL
+) -> DataFrame:
     """Match the vectors that lack a response to the labelled vectors that point nearly the same way."""
     vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
-    model = HyperplaneLsh(numFeatures=N_FEATURES).tuneFor(vectors.count(), threshold).fit(vectors)
+    model = HyperplaneLsh(numFeatures=N_FEATURES).tuneFor(vectors.count(), threshold, recall).fit(vectors)
     is_labelled = F.col("response").isNotNull()
     return model.approxSimilarityJoin(vectors.where(~is_labelled), vectors.where(is_labelled), threshold, "vec_id")
 
 
-def lsh_self_join(spark: SparkSession, data_dir: str, threshold: float = MATCH_DISTANCE) -> DataFrame:
+def lsh_self_join(
+    spark: SparkSession, data_dir: str, threshold: float = MATCH_DISTANCE, recall: float = RECALL
+) -> DataFrame:
     """Find the pairs of nearly parallel vectors in the whole table."""
     vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
-    model = HyperplaneLsh(numFeatures=N_FEATURES).tuneFor(vectors.count(), threshold).fit(vectors)
-    return model.approxSelfJoin(vectors, threshold, "vec_id")
+    lsh = HyperplaneLsh(numFeatures=N_FEATURES).tuneFor(vectors.count(), threshold, recall, seekerShare=1)
+    return lsh.fit(vectors).approxSelfJoin(vectors, threshold, "vec_id")
 
 
-def lsh_batch_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def lsh_batch_neighbours(spark: SparkSession, data_dir: str, k: int = 5, recall: float = RECALL) -> DataFrame:
     """Give every unlabelled vector its nearest labelled ones. Neighbours within 0.1 are almost always found."""
     vectors = spark.read.schema(FEATURE_VECTORS).parquet(f"{data_dir}/feature_vectors.parquet")
-    model = HyperplaneLsh(numFeatures=N_FEATURES).tuneFor(vectors.count(), NEIGHBOUR_DISTANCE).fit(vectors)
+    model = HyperplaneLsh(numFeatures=N_FEATURES).tuneFor(vectors.count(), NEIGHBOUR_DISTANCE, recall).fit(vectors)
     is_labelled = F.col("response").isNotNull()
     nearest = model.approxNeighborJoin(vectors.where(~is_labelled), vectors.where(is_labelled), k, "vec_id")
     return nearest.select("key_id", "neighbour_id", "rank_no", "distance")
@@ -565,8 +540,9 @@ def _codes_at_every_length(vector: str) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def codes(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors, N_FEATURES)
-        return to_lists(np.hstack([_bucket_codes(matrix, planes[: N_TABLES * bits], bits) for bits in HASH_LENGTHS]))
+        signs = np.sign(to_matrix(vectors, N_FEATURES) @ planes.T)
+        by_table = (signs[:, : N_TABLES * bits].reshape(-1, N_TABLES, bits) for bits in HASH_LENGTHS)
+        return to_lists(np.hstack(list(map(bucket_codes, by_table))))
 
     return codes(vector)
 

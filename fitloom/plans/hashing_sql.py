@@ -82,3 +82,26 @@ compared AS (
 SELECT vec_id, (row_number() OVER (PARTITION BY vec_id ORDER BY distance, neighbour_id))::INT AS rank_no,
        neighbour_id, distance
 FROM compared QUALIFY rank_no <= 5"""
+
+# The generator jumps to each entry that a basket needs, by the bits of the number of steps.
+BASKET_HASHES = """
+WITH RECURSIVE entries AS (
+    SELECT l_orderkey, (l_partkey % 262144 + 262144) % 262144 AS i, sum(l_quantity) AS quantity FROM lineitem
+    WHERE l_partkey IS NOT NULL AND isfinite(l_quantity) GROUP BY ALL HAVING quantity != 0),
+jumps(plane_no, i, steps, s, a, c) AS (
+    SELECT plane_no, i, 2 * (plane_no * 262144 + i) + 1, 25214903917::HUGEINT, 25214903917::HUGEINT, 11::HUGEINT
+    FROM (SELECT DISTINCT i FROM entries), range(3) t(plane_no)
+    UNION ALL
+    SELECT plane_no, i, steps // 2, if(steps % 2 = 1, (a * s + c) % 281474976710656, s),
+           a * a % 281474976710656, (a * c + c) % 281474976710656
+    FROM jumps WHERE steps > 0),
+planes AS (
+    SELECT plane_no, i,
+           (((s >> 22) << 27) + (((25214903917 * s + 11) % 281474976710656) >> 21))::DOUBLE / 2 ** 52 - 1 AS weight
+    FROM jumps WHERE steps = 0),
+products AS (
+    SELECT l_orderkey, plane_no, count(*) AS n, sign(sum(quantity * weight))::INT AS side
+    FROM entries JOIN planes USING (i) GROUP BY ALL),
+hashed AS (SELECT l_orderkey, max(n) AS n, list(side ORDER BY plane_no) AS sides FROM products GROUP BY ALL)
+SELECT l_orderkey, coalesce(n, 0)::INT AS n_entries, coalesce(sides, [0, 0, 0]) AS hashes
+FROM (SELECT DISTINCT l_orderkey FROM lineitem) LEFT JOIN hashed USING (l_orderkey)"""

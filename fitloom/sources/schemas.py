@@ -8,6 +8,9 @@ FEATURE_VECTORS = "vec_id bigint, dataset_id bigint, features array<double>, res
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 
+# The lines of orders, of whose columns only these are read. An order may name a part in several lines.
+LINEITEM = "l_orderkey bigint, l_partkey bigint, l_quantity double"
+
 # Half-yearly editions (MM/YYYY) of computer ranking lists. A later row corrects an earlier one of the same edition.
 PERF_SERIES = "list_id bigint, row_no int, edition string, first_gflops double, last_gflops double, total_gflops double"
 

@@ -68,6 +68,13 @@ def _embeddings(rng: random.Random) -> list[tuple]:
     return [(vec_id, vector, None) for vec_id, vector in zip(_ids(rng, 160), _vectors(rng, 160, 64))]
 
 
+def _lineitem(rng: random.Random) -> list[tuple]:
+    orders, parts = _ids(rng, 40), [None, 5, 5 + (1 << 18), -1, (1 << 18) - 1, *_ids(rng, 20)]
+    quantities = [_sometimes(rng, float(rng.randint(-2, 9)), *NOT_FINITE) for _ in range(150)]
+    rows = _with_copies(rng, [(rng.choice(orders), rng.choice(parts), quantity) for quantity in quantities])
+    return [*rows, (-77, None, 1.0), (-78, 5, 2.0), (-78, 5 + (1 << 18), -2.0)]
+
+
 def _perf_series(rng: random.Random) -> list[tuple]:
     unreadable = (None, "", " ", "13/2001", "0/2001", "6/01", "006/2001")
     unreadable += ("06/2001\n", "\t06/2001", '"a", b\\', "x\r\ny")
@@ -254,6 +261,7 @@ def _search_rollouts(rng: random.Random) -> list[tuple]:
 _BUILDERS = {
     "feature_vectors": _feature_vectors,
     "embeddings": _embeddings,
+    "lineitem": _lineitem,
     "perf_series": _perf_series,
     "loss_log": _loss_log,
     "image_files": _image_files,

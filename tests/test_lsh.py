@@ -7,6 +7,9 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from fitloom.functions.vectors import DenseRows
+from fitloom.operators.bucket_search import NearestOffers
+from fitloom.operators.hyperplanes import drawn_entries
 from fitloom.plans import hashing
 from fitloom.plans.hashing import HyperplaneLsh, HyperplaneLshModel, cosine_distance, draw_planes, hash_distance
 from fitloom.streaming.jobs import stream_lsh_matches
@@ -44,6 +47,15 @@ class AllPairs:
         signs = np.sign(self.vectors @ model.getPlanes().T).reshape(len(self.ids), model.getNumHashTables(), -1)
         return (signs[:, None] == signs).all(axis=3).any(axis=2)
 
+    def probed(self, model: HyperplaneLshModel) -> np.ndarray:
+        """Whether the planes between a row's vector and a column's cost the row at most 240, in some table."""
+        planes, lengths = model.getPlanes(), np.linalg.norm(self.vectors, axis=1, keepdims=True)
+        margins = self.vectors @ planes.T / np.maximum(lengths, 1e-300) / np.sqrt((planes**2).mean(axis=1))
+        costs = np.maximum(np.ceil(240 * np.abs(margins) / model.getProbeMargin()), 48)
+        ours, theirs = np.sign(margins)[:, None], np.sign(margins)
+        crossings = np.where(ours == theirs, 0, np.where(ours == -theirs, costs[:, None], np.inf))
+        return (crossings.reshape(*crossings.shape[:2], model.getNumHashTables(), -1).sum(axis=3) <= 240).any(axis=2)
+
     def pairs(self, chosen: np.ndarray) -> dict:
         return {(self.ids[i], self.ids[j]): self.distances[i, j] for i, j in zip(*np.nonzero(chosen))}
 
@@ -133,6 +145,29 @@ def test_searches_see_every_bucket_mate_exactly_once(spark, awkward, tmp_path, t
         assert found_pairs(result) == pytest.approx(truth.pairs(expected), abs=2e-9)
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(("tile_rows", "sparse"), [(4096, False), (9, True)], ids=["dense cells", "sparse tiles"])
+def test_probing_searches_see_every_probed_vector_exactly_once(spark, awkward, tmp_path, tile_rows, sparse):
+    truth, vectors = AllPairs.of(awkward), spark.read.parquet(f"{awkward}/feature_vectors.parquet")
+    left, right = vectors.where(F.col("response").isNull()), vectors.where(F.col("response").isNotNull())
+    lsh = HyperplaneLsh(numHashTables=2, bitsPerTable=9, probeMargin=1.2, tileRows=tile_rows, sparse=sparse)
+    model = lsh.fit(vectors)
+    probed, close, key = truth.probed(model), truth.distances < 0.7, truth.vectors.any(axis=1).argmax()
+    assert (probed & close).sum() > (truth.bucket_mates(model) & close).sum() and (probed != probed.T).any()
+    model.saveIndex(right, "vec_id", f"{tmp_path}/index")
+    index, across = spark.read.parquet(f"{tmp_path}/index"), probed & truth.across()
+    near_key = model.approxNearestNeighbors(vectors, truth.vectors[key], 99, "vec_id")
+
+    for result, expected in (
+        (model.approxSelfJoin(vectors, 0.7, "vec_id"), close & (probed | probed.T) & truth.ascending()),
+        (model.approxSimilarityJoin(left, right, 0.7, "vec_id"), close & across),
+        (model.matchIndex(left, index, 0.7, "vec_id"), close & across),
+        (model.approxNeighborJoin(left, right, 4, "vec_id"), truth.nearest(across, 4)),
+    ):
+        assert found_pairs(result) == pytest.approx(truth.pairs(expected), abs=2e-9)
+    assert sorted(row.vec_id for row in near_key.collect()) == truth.ids[truth.nearest(probed, 99)[key]].tolist()
+
+
 @pytest.mark.parametrize("job", [hashing.lsh_self_join, hashing.lsh_similarity_join, stream_lsh_matches])
 def test_matching_jobs_find_only_true_pairs_and_nearly_all(spark, any_tables, job):
     truth = AllPairs.of(any_tables)
@@ -173,3 +208,100 @@ def test_recall_holds_for_pairs_right_at_the_threshold(spark):
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, features array<double>")
     found = HyperplaneLsh().tuneFor(100_000, 0.05).fit(rows).approxSelfJoin(rows, 0.05, "id")
     assert found.where(F.col("id_b") == F.col("id_a") + 1000).count() >= 970
+
+
+@pytest.mark.parametrize("seeker_share", [0.25, 1])
+def test_one_or_two_probed_tables_keep_the_recall_of_ten_plain_ones(spark, seeker_share):
+    frames = np.linalg.qr(np.random.default_rng(1).normal(size=(1000, 32, 2))).Q
+    vectors = np.vstack([frames[..., 0], frames @ [0.951, np.sqrt(1 - 0.951**2)]])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, features array<double>")
+    model = HyperplaneLsh().tuneFor(400_000, 0.05, seekerShare=seeker_share).fit(rows)
+    if seeker_share == 1:
+        found = model.approxSelfJoin(rows, 0.05, "id")
+    else:
+        found = model.approxSimilarityJoin(rows.where("id < 1000"), rows.where("id >= 1000"), 0.05, "id")
+    assert model.getNumHashTables() <= 2 and sum(b == a + 1000 for a, b in found_pairs(found)) >= 970
+
+
+def close_crowd(shape: str, n_rows: int) -> np.ndarray:
+    """Different unit vectors that all point nearly the same way."""
+    rng = np.random.default_rng(0)
+    offsets = {
+        "families": lambda: 0.02 * rng.normal(size=(200, 32))[rng.integers(200, size=n_rows)],
+        "drift": lambda: 0.02 * rng.normal(size=(n_rows, 3)) @ rng.normal(size=(3, 32)),
+        "rounding noise": lambda: 0,
+    }
+    noise = (1e-7 if shape == "rounding noise" else 1e-3) * rng.normal(size=(n_rows, 32))
+    vectors = rng.normal(size=32) + offsets[shape]() + noise
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("shape", ["families", "drift", "rounding noise"])
+def test_pivots_give_a_crowd_the_same_neighbours_with_far_fewer_comparisons(shape):
+    units, everyone = DenseRows(close_crowd(shape, 100_000)), np.arange(100_000)
+    seekers, offers = everyone[::5], everyone[everyone % 5 > 0]
+    pruned, exhaustive = NearestOffers(units, 5), NearestOffers(units, 5)
+    pruned.search(seekers, offers)
+    exhaustive.compare_all(seekers[::50], offers)
+    assert np.array_equal(np.sort(pruned.ranks[seekers[::50]]), np.sort(exhaustive.ranks[seekers[::50]]))
+    assert pruned.n_compared < len(seekers) * len(offers) / 4
+
+
+def test_a_crowd_of_close_vectors_gets_its_exact_neighbours(spark):
+    vectors = close_crowd("drift", 5000)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, features array<double>")
+    model = HyperplaneLsh(planes=vectors[:1].tolist(), tileRows=2600).fit(rows)
+    truth = AllPairs(np.arange(5000), vectors, np.ones(5000, bool), np.round(1 - vectors[:500] @ vectors.T, 9))
+    expected = truth.pairs(truth.nearest(~np.eye(500, 5000, dtype=bool), 3))
+    found = model.approxNeighborJoin(rows.where("id < 500"), rows, 3, "id", skipSelf=True)
+    assert found_pairs(found) == pytest.approx(expected, abs=2e-9)
+
+
+def test_jumping_gives_the_draws_that_stepping_gives():
+    state, halves = 7 ^ 25214903917, []
+    for _ in range(6000):
+        halves.append(state := (25214903917 * state + 11) % 2**48)
+    stepped = [2 * ((high >> 22) * 2**27 + (low >> 21)) / 2**53 - 1 for high, low in zip(halves[::2], halves[1::2])]
+    assert drawn_entries(np.arange(3000)[::-1], 7).tolist() == stepped[::-1]
+
+
+def test_sparse_and_dense_forms_hash_alike(spark):
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=(200, 50)) * (rng.random((200, 50)) < 0.05)
+    forms = [(Vectors.sparse(50, row.nonzero()[0], row[row != 0]), Vectors.dense(row), row.tolist()) for row in matrix]
+    rows = spark.createDataFrame(forms, ["sparse", "dense", "listed"])
+    model = HyperplaneLsh(inputCol="sparse", numHashTables=6).fit(rows)
+    for form in rows.columns:
+        hashes = [row.hashes for row in model.setInputCol(form).transform(rows).collect()]
+        assert hashes == np.sign(matrix @ draw_planes(6, 50).T).tolist()
+
+
+def test_vectors_too_wide_to_be_dense_are_hashed_saved_and_searched(spark, tmp_path):
+    width = 2**31 - 1
+    entries = [{3: 1.0, width - 1: -2.0}, {3: 2.0, width - 1: -4.0, 9: 0.1}, {70: 1.0}, {}, {}, {5: float("nan")}]
+    vectors = [*(Vectors.sparse(width, each) for each in entries), Vectors.sparse(7, {3: 1.0}), None]
+    rows = spark.createDataFrame(list(enumerate(vectors)), ["id", "features"])
+    HyperplaneLsh(numHashTables=3).fit(rows).save(f"{tmp_path}/model")
+    model = HyperplaneLshModel.load(f"{tmp_path}/model")
+
+    first = np.sign(drawn_entries(np.arange(3)[:, None] * width + [3, width - 1], 0) @ [1, -2]).tolist()
+    hashes = [row.hashes for row in model.transform(rows).collect()]
+    assert hashes[0] == first and hashes[3:] == [[0, 0, 0]] * 2 + [None] * 3
+    distance = round(1 - 10 / np.sqrt(5 * 20.01), 9)
+    assert rows_of(model.approxSelfJoin(rows, 0.05, "id")) == [(0, 1, distance)]
+    nearest = model.approxNearestNeighbors(rows, vectors[0], 2, "id")
+    assert rows_of(nearest.select("id", "distance")) == [(0, 0), (1, distance)]
+
+
+def test_nearest_baskets_are_truly_that_close_and_nearly_always_the_nearest(spark, samples_dir):
+    lines = stored_rows(f"{samples_dir}/sf0.001", "lineitem")
+    orders, places = np.unique([line["l_orderkey"] for line in lines], return_inverse=True)
+    baskets = np.zeros((len(orders), max(line["l_partkey"] for line in lines) + 1))
+    np.add.at(baskets, (places, [line["l_partkey"] for line in lines]), [line["l_quantity"] for line in lines])
+    units = baskets / np.linalg.norm(baskets, axis=1, keepdims=True)
+    truth = AllPairs(orders, units, np.ones(len(orders), bool), np.round(1 - units @ units.T, 9))
+    close = (truth.distances < 0.05) & (orders[:, None] != orders)
+    found, distances = found_pairs(hashing.nearest_baskets(spark, f"{samples_dir}/sf0.001")), truth.pairs(close)
+    assert found == pytest.approx({pair: distances.get(pair) for pair in found}, abs=2e-9)
+    nearest = truth.pairs(truth.nearest(close, 1))
+    assert len(nearest.keys() & found.keys()) >= 0.97 * len(nearest) > 0
