@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import all_finite
 from fitloom.operators.skew import broadcast_if_small
+from fitloom.sources.json_arrays import read_json_arrays, write_json_arrays
 from fitloom.sources.schemas import IMAGE_FILES, PLATE_DETECTIONS, PLATE_MARKS
 from fitloom.storage import ensure_checkpoint_dir, next_version
 
@@ -34,6 +35,12 @@ PLATE_SHAPES = ("LDDDLLDD", "LDDDLLDDD")
 
 # The fields are variants so that a value of the wrong JSON type is recognised rather than coerced.
 _RECORDS_SCHEMA = "array<struct<file: variant, nums: variant, _checksum: bigint>>"
+# The JSON type that each field of an entry must have, and the type that it is given.
+_ENTRY_TYPES = {
+    "box": ("ARRAY<ARRAY<BIGINT>>", "array<array<int>>"),
+    "text": ("STRING", "string"),
+    "bbox": ("ARRAY<BIGINT>", "array<int>"),
+}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Cell sides, in pixels, of the grids that pair points with outlines. The last is wider than any outline.
 _GRID_SIDES = (1 << 7, 1 << 11, 1 << 32)
@@ -123,29 +130,31 @@ def _edges(outline: Column) -> Column:
     return F.zip_with(outline, F.concat(F.slice(outline, 2, N_CORNERS - 1), F.slice(outline, 1, 1)), edge)
 
 
-def parse_marks(marks: DataFrame) -> DataFrame:
+def parse_marks(marks: DataFrame, with_bbox: bool = False) -> DataFrame:
     """``mark_id, status, file_path, n_plates, plates`` for every annotation record.
 
     The status is bad_json, no_file, no_nums or ok. ``n_plates`` counts all entries of an ok record, and ``plates``
     lists those with four integer corners as ``plate_no, outline, text``; a text that is no JSON string is null.
+    ``with_bbox`` adds each entry's own ``bbox`` of left, top, right and bottom, null unless it is four integers.
 
     Spark's JSON parser ignores whatever follows the first value. To see that a text is exactly one object, it is
     parsed as the first of two list entries, of which the second holds the text's checksum.
     """
+    names = ("box", "text", "bbox") if with_bbox else ("box", "text")
 
     def if_json_type(variant: Column, json_type: str, data_type: str) -> Column:
         return F.when(F.schema_of_variant(variant) == json_type, variant.try_cast(data_type))
 
-    def box_and_text(entry: Column) -> Column:
-        return F.struct(*(F.try_variant_get(entry, f"$.{name}", "variant").alias(name) for name in ("box", "text")))
+    def known_fields(entry: Column) -> Column:
+        return F.struct(*(F.try_variant_get(entry, f"$.{name}", "variant").alias(name) for name in names))
 
     def typed_entry(entry: Column) -> Column:
-        box = if_json_type(entry["box"], "ARRAY<ARRAY<BIGINT>>", "array<array<int>>")
-        return F.struct(box.alias("box"), if_json_type(entry["text"], "STRING", "string").alias("text"))
+        return F.struct(*(if_json_type(entry[name], *_ENTRY_TYPES[name]).alias(name) for name in names))
 
     def as_plate(entry: Column, plate_no: Column) -> Column:
         outline = _as_outline(entry["box"])
-        return F.struct(plate_no.alias("plate_no"), outline.alias("outline"), entry["text"].alias("text"))
+        plate = F.struct(plate_no.alias("plate_no"), outline.alias("outline"), entry["text"].alias("text"))
+        return plate.withField("bbox", F.when(all_finite(entry["bbox"], 4), entry["bbox"])) if with_bbox else plate
 
     checksum = F.xxhash64("record_json")
     framed = F.concat(F.lit("["), "record_json", F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]"))
@@ -153,9 +162,9 @@ def parse_marks(marks: DataFrame) -> DataFrame:
     # A variant cannot hold a repeated key, even an unknown one. Such a list is read again, for its known fields only.
     reread_entries = F.transform(
         F.from_json("record_json", "nums array<string>", _STRICT_JSON)["nums"],
-        lambda entry: F.from_json(entry, "box variant, text variant", _STRICT_JSON),
+        lambda entry: F.from_json(entry, ", ".join(f"{name} variant" for name in names), _STRICT_JSON),
     )
-    listed_entries = F.transform(F.col("record.nums").try_cast("array<variant>"), box_and_text)
+    listed_entries = F.transform(F.col("record.nums").try_cast("array<variant>"), known_fields)
     fields = F.struct(
         if_json_type(F.col("record.file"), "STRING", "string").alias("file_path"),
         F.coalesce(listed_entries, reread_entries).alias("entries"),
@@ -182,16 +191,11 @@ def parse_marks(marks: DataFrame) -> DataFrame:
 def read_marks_files(spark: SparkSession, path: str) -> DataFrame:
     """``mark_id, record_json`` for the records of multi-line files that each hold one JSON array.
 
-    A record's id is a hash of its file's path plus its position, so later records of a file count as newer. An array
-    cannot be split, so a task holds a whole file; its records are spread before they are parsed.
+    A record's id is a hash of its file's path plus its position, so later records of a file count as newer. A large
+    file is read by many tasks.
     """
-    texts = F.from_json("value", "array<string>", {**_STRICT_JSON, "mode": "FAILFAST"})
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(F.shiftright(F.xxhash64("_metadata.file_path"), 1).alias("first_id"), F.posexplode(texts))
-        .select((F.col("first_id") + F.col("pos")).alias("mark_id"), F.col("col").alias("record_json"))
-        .repartition("mark_id")
-    )
+    mark_id = F.shiftright(F.xxhash64("file_path"), 1) + F.col("position")
+    return read_json_arrays(spark, path).select(mark_id.alias("mark_id"), F.col("element").alias("record_json"))
 
 
 def plate_marks_load(
@@ -215,6 +219,23 @@ def plate_marks_load(
     return counted
 
 
+def plate_marks_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sound annotation records as JSON array files, the form that labelling and training tools take.
+
+    The files are read back, and what they hold is counted per photo: ``n_records``, ``n_plates`` and ``n_usable``.
+    """
+    path = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/marks-export-{uuid4().hex}")
+    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
+    broken, _ = broadcast_if_small(parse_marks(marks).where(F.col("status") != "ok").select("mark_id"))
+    write_json_arrays(marks.join(broken, "mark_id", "left_anti").select("record_json"), path)
+    return (
+        parse_marks(read_marks_files(spark, path))
+        .groupBy("file_path")
+        .agg(F.count("*"), F.sum("n_plates"), F.sum(F.array_size("plates")))
+        .toDF("file_path", "n_records", "n_plates", "n_usable")
+    )
+
+
 def encode_text(text: Column | str, alphabet: str) -> Column:
     """The class of each code point of a text, 0 for one outside the alphabet."""
     return F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), lambda char: F.instr(F.lit(alphabet), char))

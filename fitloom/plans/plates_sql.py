@@ -182,3 +182,7 @@ FROM (
     SEMI JOIN (FROM plate_detections WHERE isfinite(score) AND score > 0.95) USING (det_id)
     WHERE length(plate_text) = length(sum_text))
 GROUP BY text[place], sum_text[place]"""
+
+RECORDS_PER_PHOTO = f"""
+SELECT file_path, count(*) AS n_records, sum(n_plates)::BIGINT AS n_plates, sum(n_usable)::BIGINT AS n_usable
+FROM ({RECORD_STATUSES}) WHERE status = 'ok' GROUP BY file_path"""

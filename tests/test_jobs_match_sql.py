@@ -43,6 +43,7 @@ JOBS = {
     training.epoch_losses: training_sql.EPOCH_LOSSES,
     training.best_epoch: training_sql.BEST_EPOCHS,
     hashing.lsh_fit_and_hash: hashing_sql.HASHES,
+    hashing.lsh_sparse_hash: hashing_sql.BASKET_HASHES,
     hashing.lsh_nearest_to_key: hashing_sql.NEAREST_TO_KEY,
     hashing.vector_key_distances: hashing_sql.KEY_DISTANCES,
     hashing.lsh_bucket_profile: hashing_sql.BUCKET_PROFILE,
@@ -67,6 +68,7 @@ JOBS = {
     landmarks.landmark_blend_gain: landmarks_sql.BLEND_ERRORS,
     landmarks.landmark_batch_inference: landmarks_sql.PROBE_PREDICTIONS,
     plates.plate_marks_load: plates_sql.RECORD_STATUSES,
+    plates.plate_marks_export: plates_sql.RECORDS_PER_PHOTO,
     plates.ocr_dataset_build: plates_sql.TEXT_SAMPLES,
     plates.detection_targets_build: plates_sql.DETECTOR_TARGETS,
     plates.plate_quad_rectify: plates_sql.RECTIFIED_PLATES,
