@@ -124,11 +124,13 @@ class PieceModel:
     def _word_pattern(self) -> re.Pattern:
         """A pattern that cuts a text only where no piece can lie across, so that words are segmented apart.
 
-        Characters that share a piece belong to one script, and a word is a run of one script after any spaces.
+        Characters that share a piece belong to one script, and a word is a run of one script after any spaces. If
+        pieces span spaces, the space is a character like any other, and joins the scripts of all that it meets.
         """
         script_of: dict[str, frozenset[str]] = {}
+        spans_spaces = any(_SPACE in piece.lstrip(_SPACE) for piece in self.scores)
         for piece in self.scores:
-            chars = piece.lstrip(_SPACE)
+            chars = piece if spans_spaces else piece.lstrip(_SPACE)
             if len(chars) > 1 and not script_of.get(chars[0], frozenset()).issuperset(chars):
                 script = frozenset(chars).union(*(script_of.get(char, ()) for char in chars))
                 script_of.update(dict.fromkeys(script, script))

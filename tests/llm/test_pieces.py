@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -44,6 +45,17 @@ def test_unigram_path_is_the_best_of_all_segmentations():
         assert model.decode(ids) == text
 
 
+@pytest.mark.parametrize("kind", ["UNIGRAM", "BPE"])
+def test_pieces_that_span_spaces_give_the_librarys_ids(kind):
+    rng, vocabulary = random.Random(4), [*"abcde▁", "▁b", "a▁b", "▁c", "cd", "▁cd", "a▁", "ee", "▁▁"]
+    model = sentencepiece_model_pb2.ModelProto.FromString(unigram_model({p: -1 - rng.random() for p in vocabulary}))
+    model.trainer_spec.model_type = kind
+    model_bytes = model.SerializeToString()
+    texts = ["a c", *("".join(rng.choices(["a", "b", "c", "d", " c", " b", "eea"], k=9)) for _ in range(300))]
+    encoded = [ids.tolist() for ids in pieces.PieceModel(model_bytes).encode(texts)]
+    assert encoded == SentencePieceProcessor(model_proto=model_bytes).encode(texts)
+
+
 def test_a_piece_behind_an_output_link_can_win():
     scores = {"a": -1, "b": -9, "c": -9, "ab": -1, "bc": -1, "abc": -5}
     assert next(pieces.PieceModel(unigram_model(scores)).encode(["abc"])).tolist() == [1, 5]
