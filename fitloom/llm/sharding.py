@@ -22,7 +22,7 @@ from fitloom.storage import ensure_checkpoint_dir, next_version
 
 DIMENSIONS = ("source", "lang", "n_chars")
 BITS = 8
-_CURVE_KEY = np.dtype([("curve_index", np.int64), ("doc_id", np.int64)])
+_CURVE_KEY = np.dtype([("curve_index", np.int64), ("doc_id", np.int64), ("text_hash", np.int64)])
 _SMALLEST_ID = -(1 << 63)
 
 
@@ -104,8 +104,9 @@ def write_shards(
     Adds ``curve_index``, ``shard``, and ``slot``, the gapless position in the shard; columns of these names are
     replaced and all others kept. A row's size is the UTF-8 length of ``text`` (0 if null) plus 1. By the law 'bytes' a
     shard is within one row's size of an equal share, so a very long text can leave a shard empty; by 'rows' the counts
-    are at most one apart. Rows that repeat both id and cell are all kept and stay in one shard. Null ids come first.
-    An empty table gives an empty folder. There are about as many files as shuffle partitions.
+    are at most one apart. Within a cell, rows go by id, null first, and then by a hash of the text. Only rows equal in
+    all three stay together, whatever the law; equal texts with other metadata lie wherever that puts them. An empty
+    table gives an empty folder. There are about as many files as shuffle partitions.
     """
     if law not in ("bytes", "rows") or n_shards < 1:
         raise ValueError("the law is 'bytes' or 'rows', and there is at least one shard")
@@ -117,6 +118,7 @@ def write_shards(
         F.struct("*").alias("document"),
         curve_index(docs, dimensions, bits).alias("curve_index"),
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_SMALLEST_ID)).alias("doc_id"),
+        F.xxhash64("text").alias("text_hash"),
         (size if law == "bytes" else F.lit(1)).alias("weight"),
     )
 
@@ -140,8 +142,8 @@ def write_shards(
     first_slots = rows_before - rows_before[np.searchsorted(shards, shards)]
 
     @F.arrow_udf("run int, first_slot bigint")
-    def find_run(curve_indexes: pa.Array, doc_ids: pa.Array) -> pa.Array:
-        keys = np.rec.fromarrays([curve_indexes.to_numpy(), doc_ids.to_numpy()], dtype=_CURVE_KEY)
+    def find_run(curve_indexes: pa.Array, doc_ids: pa.Array, text_hashes: pa.Array) -> pa.Array:
+        keys = np.rec.fromarrays([part.to_numpy() for part in (curve_indexes, doc_ids, text_hashes)], dtype=_CURVE_KEY)
         found = np.searchsorted(first_keys, keys, "right") - 1
         return pa.StructArray.from_arrays([run_numbers[found], first_slots[found]], ["run", "first_slot"])
 

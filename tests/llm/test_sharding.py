@@ -56,6 +56,18 @@ def test_one_crowded_cell_is_cut_into_equal_counts(spark, tmp_path, many_partiti
     assert_gapless_in_curve_order(rows)
 
 
+@pytest.mark.parametrize("law", ["rows", "bytes"])
+def test_null_and_repeated_ids_are_cut_where_a_plain_running_sum_cuts(spark, tmp_path, law):
+    documents = [(i % 50 if i < 200 else None, "x" * (i % 17) + str(i), f"src{i % 3}") for i in range(1000)]
+    docs = spark.createDataFrame(documents, "doc_id bigint, text string, source string")
+    rows = sharding.write_shards(docs, str(tmp_path / "s"), 8, ["source"], law).orderBy("shard", "slot").collect()
+    weights = [len(row.text) + 1 if law == "bytes" else 1 for row in rows]
+    weights_before = itertools.accumulate([0, *weights[:-1]])
+    assert [row.shard for row in rows] == [8 * before // sum(weights) for before in weights_before]
+    assert Counter(row[:3] for row in rows) == Counter(documents)
+    assert_gapless_in_curve_order(rows)
+
+
 def test_odd_rows_and_clashing_columns_are_all_stored(odd_documents, odd_rows, tmp_path, many_partitions):
     docs = odd_documents.withColumns({name: F.lit("mine") for name in ("run", "weight", "document", "shard", "slot")})
     rows = sharding.write_shards(docs, str(tmp_path / "s"), 2).collect()
