@@ -1,52 +1,90 @@
 """Chat training samples from every participant's point of view.
 
 A dialogue is rendered in ChatML once per participant. That speaker's turns become the assistant's and carry the loss;
-the others appear as named users, and system turns stay what they are. All of it is built-in DataFrame functions.
+the others appear as named users, and system and tool turns stay what they are.
+All of it is built-in DataFrame functions.
 
-Ordinary conversations are shuffled once. A long one continues in further parts, so no row or task holds more than a
-part, and the turns of a conversation that would overload a task are numbered blockwise.
+Ordinary conversations are shuffled once, and the turns of one that would overload a task are numbered blockwise. A
+sample is a whole dialogue in one row. Where dialogues can outgrow a row or a model's context, ask for parts instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.ordering import running_sums
 from fitloom.operators.skew import per_key
 
 SYSTEM_ROLE = "system"
+SILENT_ROLES = (SYSTEM_ROLE, "tool")
 UNNAMED_SPEAKER = "unknown"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-PART_CHARS = 1 << 20
 
 
-def rotate_perspectives(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+def _plain_name() -> Column:
+    return F.regexp_replace(F.coalesce("speaker", F.lit(UNNAMED_SPEAKER)), r"[\s<|>]", "_")
+
+
+def _participants(rows: DataFrame, silent_roles: Collection[str]) -> DataFrame:
+    """Each conversation's ``perspective``s, with ``namesakes``: a number from 2 for speakers whose name is taken."""
+    speaker, conversation = F.col("speaker"), Window.partitionBy("conv_id")
+    by_claim = Window.partitionBy("conv_id", _plain_name()).orderBy(speaker != _plain_name(), speaker)
+    namesakes = F.collect_list(F.when(F.col("number") > 1, F.struct(speaker, "number"))).over(conversation)
+    return (
+        rows.where(speaker.isNull() | ~speaker.isin(*silent_roles))
+        .select("conv_id", speaker)
+        .distinct()
+        .withColumn("number", F.row_number().over(by_claim))
+        .select("conv_id", speaker.alias("perspective"), F.map_from_entries(namesakes).alias("namesakes"))
+        .where(F.col("perspective").isNotNull())
+    )
+
+
+def _with_prompt_in_every_part(turns: DataFrame) -> DataFrame:
+    """Repeat each conversation's first system turn in all its later parts."""
+    first = F.min_by(F.struct(*turns.columns), "position").alias("prompt")
+    prompts = turns.where(F.col("speaker") == SYSTEM_ROLE).groupBy("conv_id").agg(first)
+    parts = turns.select("conv_id", "part").distinct()
+    later = parts.join(prompts, "conv_id").where(F.col("part") > F.col("prompt.part"))
+    return turns.union(later.select(F.inline(F.array(F.col("prompt").withField("part", F.col("part"))))))
+
+
+def rotate_perspectives(
+    turns: DataFrame, part_chars: int = 0, silent_roles: Collection[str] = SILENT_ROLES
+) -> DataFrame:
     """Render ``conv_id``, ``turn``, ``role`` and ``text`` as a row per conversation, ``perspective`` and ``part``.
 
-    Every role but 'system' is a participant. ``text`` is the rendering, and the parts in order are the whole dialogue:
-    a new part starts with the first turn after each ``part_chars`` characters, and no turn is ever cut, so numbers are
-    skipped after a very long one. ``messages`` locates each turn's words in the text, and ``loss_spans`` is the mask:
-    the assistant's words with their end marker. Spans count code points from 0 and exclude their end. They are
-    computed from lengths, so markers inside a turn cannot shift them.
+    Every role is a participant but the ``silent_roles``, whose turns keep their role and are never trained on.
+    ``text`` is the rendering. ``messages`` locates each turn's words in it, and ``loss_spans`` is the mask: the
+    assistant's words with their end marker. Spans count code points from 0 and exclude their end. They are computed
+    from lengths, so markers inside a turn cannot shift them.
+
+    A dialogue of any length is whole, as part 0, unless ``part_chars`` is given. Then a new part starts with the first
+    turn after each so many characters, and opens with the first system turn again. No turn is cut or left out, so
+    numbers are skipped after a very long one, and a part in which the participant is silent has no loss spans.
 
     Repeated rows count once. Turns with equal numbers are all kept, ordered by role and then by the MD5 of their text,
     and null numbers come last. A null text is empty. A null role is a user named 'unknown', who gets no perspective.
-    In names, white space and marker characters become '_'. Turns without a conversation, and conversations without a
-    participant, give no row. Other columns are ignored.
+    In names, white space and marker characters become '_', and names that thus collide get '|2', '|3' and so on. Turns
+    without a conversation, and conversations without a participant, give no row. Other columns are ignored.
     """
 
     def render(rows: DataFrame, hot: bool) -> DataFrame:
-        speaker, content = F.col("speaker"), F.col("content")
-        participants = rows.where(speaker != SYSTEM_ROLE).select("conv_id", speaker.alias("perspective")).distinct()
-
+        speaker, content, participants = F.col("speaker"), F.col("content"), _participants(rows, silent_roles)
         order = [F.asc_nulls_last("turn"), F.asc_nulls_last("speaker"), "digest"]
         chars = F.length(content) + len(TURN_START + TURN_END)
         distinct = rows.distinct().withColumn("digest", F.md5(content))
         numbered = running_sums(distinct, ["conv_id"], order, {"position": F.lit(1), "chars": chars}, hot)
-        numbered = numbered.withColumn("part", F.floor((F.col("chars") - chars) / part_chars))
+        if part_chars:
+            numbered = numbered.withColumn("part", F.floor((F.col("chars") - chars) / part_chars))
+            numbered = _with_prompt_in_every_part(numbered)
+        else:
+            numbered = numbered.withColumn("part", F.lit(0).cast("bigint"))
 
         is_own = speaker.eqNullSafe(F.col("perspective"))
-        role = F.when(is_own, "assistant").when(speaker == SYSTEM_ROLE, SYSTEM_ROLE).otherwise("user")
-        name = F.when(role == "user", F.regexp_replace(F.coalesce(speaker, F.lit(UNNAMED_SPEAKER)), r"[\s<|>]", "_"))
+        role = F.when(is_own, "assistant").when(speaker.isin(*silent_roles), speaker).otherwise("user")
+        name = F.when(role == "user", F.concat_ws("|", _plain_name(), F.try_element_at("namesakes", speaker)))
         header = F.concat(F.lit(TURN_START), F.concat_ws(" name=", role, name), F.lit("\n"))
         sample = ["conv_id", "perspective", "part"]
         so_far = Window.partitionBy(*sample).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
@@ -81,6 +119,6 @@ def rotate_perspectives(turns: DataFrame, part_chars: int = PART_CHARS) -> DataF
     return per_key(spoken, "conv_id", render)
 
 
-def conversation_perspectives(spark: SparkSession, data_dir: str, part_chars: int = PART_CHARS) -> DataFrame:
+def conversation_perspectives(spark: SparkSession, data_dir: str, part_chars: int = 0) -> DataFrame:
     """Render every stored conversation once per participant, with the loss mask on that participant's turns."""
     return rotate_perspectives(spark.read.parquet(f"{data_dir}/conversations.parquet"), part_chars)

@@ -1,5 +1,6 @@
 """Perspective rotation, worked out by hand and by round trip. All chat turns here are made up."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -59,6 +60,27 @@ def test_odd_turns(spark):
     assert trained(rows[3, "a"]) == ["x" * 3_000_000 + "<|im_end|>"]
 
 
+def test_random_dialogues_with_namesakes_and_tools_equal_a_plain_rendering(spark):
+    rng, speakers = random.Random(0), {"c_y": "c_y", "c y": "c_y|2", "c|y": "c_y|3", "di": "di"}
+    roles = [*speakers, "system", "tool"] * 2
+    turns = [(conv, n, role, f"line {n}") for conv in range(5) for n, role in enumerate(rng.sample(roles, len(roles)))]
+    rows = chat.rotate_perspectives(spark.createDataFrame(turns, TURNS)).collect()
+    assert sorted(row[:2] for row in rows) == [(conv, speaker) for conv in range(5) for speaker in sorted(speakers)]
+    for row in rows:
+        headers = {role: f"user name={name}" for role, name in speakers.items()} | {row.perspective: "assistant"}
+        own = [(headers.get(role, role), text) for conv, _, role, text in turns if conv == row.conv_id]
+        assert row.text == "".join(f"<|im_start|>{header}\n{text}<|im_end|>\n" for header, text in own)
+        assert trained(row) == [f"{text}<|im_end|>" for header, text in own if header == "assistant"]
+
+
+def test_a_long_dialogue_is_whole_unless_parts_with_its_prompt_are_asked_for(spark):
+    turns = [(1, 0, "system", "Be kind."), *((1, n, "ab"[n % 2], "x" * 700_000) for n in range(1, 5))]
+    frame = spark.createDataFrame(turns, TURNS)
+    for part_chars, parts in ((0, [[0, 1, 2, 3, 4]]), (1_400_000, [[0, 1, 2], [0, 3, 4]])):
+        rendered = chat.rotate_perspectives(frame, part_chars).select("perspective", "messages.turn")
+        assert rows_of(rendered) == [(speaker, part) for speaker in "ab" for part in parts]
+
+
 def test_a_hot_conversation_continues_in_bounded_parts(spark, request):
     turns = [(1, n, "abc"[n % 3] if n else "rare", f"turn {n}") for n in range(600)] + [(2, 0, "a", "other")]
     frame = spark.createDataFrame(turns, TURNS)
