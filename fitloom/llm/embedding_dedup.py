@@ -188,8 +188,9 @@ def near_duplicate_vectors(
 
     Returns for every row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that
     links lead to) and ``kept`` (whether that is its own). Rows with a null label or id, or with an embedding that is
-    null, zero or not finite, link with nothing; missing components count as zero. Repeated rows link with each other.
-    Other columns are ignored.
+    null, zero or not finite, link with nothing; missing components count as zero. Repeated rows link with each other,
+    but a shared id is no link; components that hold the same smallest id then bear the same name. Other columns are
+    ignored.
 
     The quantiser is fitted on at most ``max_sample_rows`` vectors and 256 MB, which also bound its size. By default
     the number of lists grows with the root of the largest label's rows, and a tile holds a few average lists.
@@ -199,7 +200,10 @@ def near_duplicate_vectors(
     rows, width = with_vectors(embeddings)
     rows = rows.select(F.col("vec_id").cast("bigint"), "label", "vector")
     nodes = checkpoint_iteration(
-        rows.dropna().groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        rows.dropna()
+        .groupBy("label", "vector")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     n_nodes, largest_label = nodes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
     if n_nodes:
@@ -207,24 +211,26 @@ def near_duplicate_vectors(
         n_lists = n_lists or 1 + min(math.isqrt(largest_label // 8), max_sample_rows // _SAMPLE_ROWS_PER_LIST)
         tile_rows = tile_rows or max(_MIN_TILE_ROWS, min(4 * largest_label // n_lists, _MAX_TILE_NUMBERS // width))
         sample_rows = min(max_sample_rows, max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LIST * n_lists))
-        draw = F.pmod(F.xxhash64("node"), F.lit(n_nodes))
+        draw = F.pmod(F.xxhash64("first_id", "vector"), F.lit(n_nodes))
         sample = nodes.where(draw < 2 * sample_rows + 32).orderBy(draw, "node").limit(sample_rows).select("vector")
         quantiser = ProductQuantiser.fit(_directions(to_matrix(sample.toArrow()["vector"], width)), n_lists)
         found = checkpoint_iteration(_compare_lists(nodes, quantiser, threshold, tile_rows))
     else:
         found = nodes.select("node", F.col("node").alias("parent"), F.col("copies").alias("n_links"))
 
+    members = checkpoint_iteration(
+        nodes.select("node", "first_id")
+        .join(connected_components(found), "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    # Dealt anew so that adaptive execution can split the join for a huge component.
+    names = members.groupBy("root").agg(F.min("first_id").alias("smallest_id")).repartition(F.xxhash64("root"))
     outcomes = (
         nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(connected_components(found), "node", "left")
-        .select(
-            "label",
-            "vector",
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("root", "node").alias("root"),
-        )
+        .join(members.join(names, "root"), "node")
+        .select("label", "vector", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"), "smallest_id")
     )
-    component_id = F.coalesce("root", "vec_id")
+    component_id = F.coalesce("smallest_id", "vec_id")
     return rows.join(outcomes, ["label", "vector"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

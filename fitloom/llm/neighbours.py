@@ -319,7 +319,7 @@ def search(
     ``measured_recall`` of the search. The row with the query's id is left out, ties go to the smaller id, and fewer
     than k candidates are all returned. Unusable queries and an empty index give no rows, and a repeated query counts
     once. Queries need not be indexed. If even the widest beam misses ``recall``, the search ends with an exact sweep
-    over all nodes and warns of its cost.
+    over all nodes and warns of its cost; ``found_by`` is then 'sweep' instead of 'graph'.
     """
     queries, _ = with_vectors(queries, graph.width)
     empty_beam = F.array().cast("array<struct<distance:double,node:bigint>>")
@@ -352,10 +352,11 @@ def search(
             frontier = walks.select("query_id", F.explode("beam.node").alias("node"))
         reached = frontier.join(graph.nodes, "node").select("query_id", "links")
 
-    if measured < recall:
+    found_by = "graph" if measured >= recall else "sweep"
+    if found_by == "sweep":
         warnings.warn(f"recall is {measured:.3f} with the widest beam, so all nodes are compared", stacklevel=2)
         nearest, measured = _nearest_rows(graph, _sweep(graph, walks, k), k), 1.0
-    return nearest.withColumn("measured_recall", F.lit(measured))
+    return nearest.withColumns({"measured_recall": F.lit(measured), "found_by": F.lit(found_by)})
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20) -> DataFrame:

@@ -34,7 +34,7 @@ def recall_against_sql(found, data_dir: str) -> float:
 def test_recall_on_the_sample(spark, large_sample):
     found = neighbours.embedding_neighbours(spark, large_sample).collect()
     assert recall_against_sql(found, large_sample) == pytest.approx(found[0].measured_recall)
-    assert found[0].measured_recall >= 0.95
+    assert found[0].measured_recall >= 0.95 and found[0].found_by == "graph"
 
 
 def test_a_narrow_beam_widens_among_hubs_clusters_and_copies(spark, tmp_path, many_partitions, monkeypatch):
@@ -66,7 +66,8 @@ def test_a_graph_too_sparse_to_walk_ends_in_an_exact_sweep(spark, tmp_path, monk
     monkeypatch.setattr(neighbours, "_BLOCK_NUMBERS", 128)
     with pytest.warns(UserWarning, match="all nodes are compared"):
         found = neighbours.search(graph, queries, 20, beam_width=21)
-    assert_matches_sql(found.drop("measured_recall"), neighbours.EXACT_NEIGHBOURS_SQL, data_dir)
+    assert_matches_sql(found.drop("measured_recall", "found_by"), neighbours.EXACT_NEIGHBOURS_SQL, data_dir)
+    assert found.first().found_by == "sweep"
 
     unlinked = dataclasses.replace(graph, nodes=graph.nodes.withColumn("links", F.slice("links", 1, 0)))
     assert neighbours.search(unlinked, queries, 50, recall=0).count() == 30 * 50
@@ -78,7 +79,7 @@ def test_few_odd_rows_give_the_exact_ranking(spark, tmp_path):
     stored = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     embeddings = stored.union(stored).withColumns({"vector": F.lit("mine"), "node": F.lit(0), "score": F.lit(0)})
     found = neighbours.search(neighbours.build_graph(embeddings), embeddings, 20)
-    assert_matches_sql(found.drop("measured_recall"), neighbours.EXACT_NEIGHBOURS_SQL, data_dir)
+    assert_matches_sql(found.drop("measured_recall", "found_by"), neighbours.EXACT_NEIGHBOURS_SQL, data_dir)
 
 
 def test_an_empty_index_has_no_neighbours(spark):
@@ -130,6 +131,13 @@ def test_odd_vectors_link_with_nothing(spark):
     ]
 
 
+def test_a_shared_id_links_nothing_and_hides_no_link(spark):
+    rows = [(9, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (9, [0.0, 1.0], 2), (3, [0.01, 1.0], 2)]
+    rows += [(7, [1.0, 1.0], 3), (7, [1.0, 1.01], 3)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, EMBEDDINGS))
+    assert rows_of(found.drop("kept")) == [(2, 1, 2), (3, 1, 3), (7, 1, 7), (7, 1, 7), (9, 1, 2), (9, 1, 3)]
+
+
 def test_duplicates_in_the_sample_and_in_an_empty_table(spark, sample):
     found = embedding_dedup.embedding_near_duplicates(spark, sample)
     assert_matches_sql(found, embedding_dedup.EXACT_DUPLICATES_SQL, sample)
