@@ -15,22 +15,26 @@ import io
 import re
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import takewhile
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fitloom.operators.skew import broadcast_if_small
-from fitloom.storage import ensure_checkpoint_dir, next_version
+from fitloom.storage import ensure_checkpoint_dir, matching_paths, next_version, rename
 
 MIN_REVISIT_BYTES = 1000
 RECORDS_PER_ARCHIVE = 10_000
+# A task holds an archive whole when it reads it.
+BYTES_PER_ARCHIVE = 128 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTML_TYPE = "text/html; charset=utf-8"
 _RECORD_SCHEMA = pa.schema(
-    {"fields": pa.map_(pa.string(), pa.string()), "http_headers": pa.binary(), "payload": pa.binary()}
+    {"fields": pa.map_(pa.string(), pa.string())} | dict.fromkeys(("http_headers", "payload", "head"), pa.binary())
 )
 _BATCH_BYTES = 8 << 20
 _COMPRESSION_LEVEL = 4
@@ -69,43 +73,69 @@ def _field(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), value.cast("string"))
 
 
-def _gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each record as a gzip member without its closing zero byte, which the text writer adds as the line separator.
+def _name_based_id(*names: Column | str) -> Column:
+    name_hash = F.sha1(F.concat_ws("\n", *names))
+    return F.regexp_replace(name_hash, "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-5$3-8$4-$5>")
 
-    A member ends with the highest byte of its length. Where that is not zero, an empty member follows.
-    """
-    for batch in batches:
-        members = (gzip.compress(record.as_buffer(), _COMPRESSION_LEVEL, mtime=0) for record in batch["record"])
-        lines = [(member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1] for member in members]
-        yield pa.record_batch({"line": pa.array(lines, pa.binary())})
+
+def _write_records(records: DataFrame, path: str, max_records: int, max_bytes: int) -> None:
+    """Write each binary ``record`` as a gzip member. An archive is closed once it has that many records or bytes."""
+
+    def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each member without its closing zero byte, which the text writer adds as the line separator.
+
+        A member ends with the highest byte of its length. Where that is not zero, an empty member follows.
+        """
+        offsets = [0]
+        for batch in batches:
+            members = (gzip.compress(record.as_buffer(), _COMPRESSION_LEVEL, mtime=0) for record in batch["record"])
+            lines = [(member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1] for member in members]
+            offsets = np.cumsum([offsets[-1], *(len(line) + 1 for line in lines)])
+            yield pa.record_batch({"line": pa.array(lines, pa.binary()), "volume": offsets[:-1] // max_bytes})
+
+    lines = records.mapInArrow(as_lines, "line binary, volume bigint").withColumn("line", F.col("line").cast("string"))
+    writer = lines.write.partitionBy("volume").option("maxRecordsPerFile", max_records)
+    writer.text(path, compression="none", lineSep="\0")
+
+    # The text writer chooses the file ending, and archive tools go by it.
+    for written in matching_paths(records.sparkSession, f"{path}/volume=*/part-*.txt"):
+        rename(records.sparkSession, written, re.sub(r"volume=(\d+)/([^/]+)\.txt$", r"\2-\1.warc.gz", written))
 
 
 def write_archives(
-    captures: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, max_records: int = RECORDS_PER_ARCHIVE
+    captures: DataFrame,
+    path: str,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    max_records: int = RECORDS_PER_ARCHIVE,
+    max_bytes: int = BYTES_PER_ARCHIVE,
 ) -> None:
     """Write a record with fresh WARC headers for each capture, into archives in the new folder ``path``.
 
     A capture has ``page_id``, ``url``, ``date``, ``http_headers`` and ``payload``. Of those with equal payloads of at
     least ``min_revisit_bytes``, the one with the largest id is the response; null ids are the smallest, and ties go by
     date and address. Smaller payloads, empty ones among them, are always stored. A missing address becomes a URN, and
-    control characters and spaces in one become %20. Repeated rows give repeated records. An empty table gives a folder
-    without records.
+    control characters and spaces in one become %20. Repeated rows give a record each, with ids of their own, of which
+    only one is the response to a large payload. An empty table gives a folder without records.
     """
     spark = captures.sparkSession
     urn = F.concat_ws(":", F.lit("urn:page"), "page_id")
     url = F.coalesce(F.nullif(F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), F.lit("")), urn)
-    name_hash = F.sha1(F.concat_ws("\n", F.lit(path), "page_id", "url", "date", "digest"))
-    name_based_uuid = F.regexp_replace(name_hash, "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-5$3-8$4-$5>")
     records = captures.select(
         "page_id", url.alias("url"), "date", "http_headers", "payload", F.sha1("payload").alias("digest")
-    ).withColumn("record_id", name_based_uuid)
+    ).withColumn("record_id", _name_based_id(F.lit(path), "page_id", "url", "date", "digest"))
 
     ensure_checkpoint_dir(spark)
-    headers = (
-        records.where(F.octet_length("payload") >= min_revisit_bytes)
-        .select("digest", F.struct("page_id", "date", "url", "record_id").alias("capture"))
-        .checkpoint()
-    )
+    capture = F.struct("page_id", "date", "url", "record_id").alias("capture")
+    header = ["digest", capture, (F.octet_length("payload") >= min_revisit_bytes).alias("is_large")]
+    headers = records.select(*header).checkpoint()
+    repeats, all_differ = broadcast_if_small(headers.groupBy("capture.record_id").count().where(F.col("count") > 1))
+    if not all_differ:
+        # Nothing tells equal rows apart but a number, which must be stored to be the same in both passes.
+        own_id = _name_based_id("record_id", F.monotonically_increasing_id())
+        copies = records.join(repeats, "record_id", "left_semi").withColumn("record_id", own_id).checkpoint()
+        records = records.join(repeats, "record_id", "left_anti").unionByName(copies)
+        headers = records.select(*header).checkpoint()
+    headers = headers.where("is_large")
     # Dealt anew so that adaptive execution can split the join for a payload that a great many pages share.
     originals = (
         headers.groupBy("digest")
@@ -142,27 +172,13 @@ def write_archives(
         _field("Content-Length", F.octet_length("block")),
     )
     blank_line = F.lit(b"\r\n\r\n")
-    (
-        records.join(revisits, "record_id", "left")
-        .withColumn("block", block)
-        .select(F.concat(warc_headers.cast("binary"), blank_line, "block", blank_line).alias("record"))
-        .mapInArrow(_gzip_members, "line binary")
-        .select(F.col("line").cast("string"))
-        .write.option("maxRecordsPerFile", max_records)
-        .text(path, compression="none", lineSep="\0")
-    )
+    blocks = records.join(revisits, "record_id", "left").withColumn("block", block)
+    record = F.concat(warc_headers.cast("binary"), blank_line, "block", blank_line).alias("record")
+    _write_records(blocks.select(record), path, max_records, max_bytes)
 
-    # The text writer chooses the file ending, and archive tools go by it.
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    store = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in store.globStatus(hadoop_path(f"{path}/part-*.txt")):
-        written = status.getPath()
-        if not store.rename(written, hadoop_path(written.toString().removesuffix(".txt") + ".warc.gz")):
-            raise OSError(f"could not name the archive {written}")
 
-
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
-    """For each record of a plain or gzipped file: its fields by lower-case name, its HTTP headers and its payload.
+def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes, bytes]]:
+    """For each record of a plain or gzipped file: its fields by lower-case name, HTTP headers, payload and raw head.
 
     Folded fields are joined. Most crawlers spell a payload's SHA-1 in base 32, which is turned into hexadecimal.
     """
@@ -172,8 +188,9 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes
             continue
         if not version.startswith(b"WARC/"):
             raise ValueError(f"expected a WARC record, found {version[:40]!r}")
-        fields, name = {}, ""
-        while line := stream.readline().rstrip().decode(errors="replace"):
+        fields, name, lines = {}, "", list(takewhile(bytes.strip, stream))
+        head = b"".join([version, *lines, b"\r\n"])
+        for line in (raw.rstrip().decode(errors="replace") for raw in lines):
             if fields and line[0] in " \t":
                 value = f"{fields[name.lower()]} {line.lstrip()}"
             else:
@@ -187,19 +204,12 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes
             raise ValueError(f"record {fields.get('warc-record-id')} is cut short")
         if fields.get("content-type", "").startswith("application/http"):
             payload_start = _END_OF_HTTP_HEADERS.search(block).end()
-            yield fields, block[:payload_start], block[payload_start:]
+            yield fields, block[:payload_start], block[payload_start:], head
         else:
-            yield fields, b"", block
-
-
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The response and revisit records of the archives under ``path``, a task per file or several.
+            yield fields, b"", block, head
 
-    Besides the columns of a capture there are ``record_type``, ``record_id``, ``stated_digest`` and
-    ``refers_to_record``. A revisit's payload is null, and a response that states no digest gets its payload's SHA-1.
-    A damaged archive stops the job, naming the file.
-    """
 
+def _all_records(spark: SparkSession, path: str) -> DataFrame:
     def split_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
         for batch in batches:
@@ -216,12 +226,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     raise
         yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
 
+    archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    return archives.select("path", "content").mapInArrow(split_records, from_arrow_schema(_RECORD_SCHEMA))
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The response and revisit records of the archives under ``path``, a task per file or several.
+
+    Besides the columns of a capture there are ``record_type``, ``record_id``, ``stated_digest`` and
+    ``refers_to_record``. A revisit's payload is null, and a response that states no digest gets its payload's SHA-1.
+    A damaged archive stops the job, naming the file.
+    """
     fields = F.col("fields")
     payload = F.when(fields["warc-type"] == "response", F.col("payload"))
     return (
-        spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-        .select("path", "content")
-        .mapInArrow(split_records, from_arrow_schema(_RECORD_SCHEMA))
+        _all_records(spark, path)
         .where(fields["warc-type"].isin("response", "revisit"))
         .select(
             fields["warc-page-id"].try_cast("bigint").alias("page_id"),
@@ -259,10 +278,16 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
 def deduplicate_archives(spark: SparkSession, source: str, path: str) -> DataFrame:
     """Merge the archives under ``source`` into deduplicated ones under ``path``, and return the revisits left over.
 
-    Those are the records whose response is in none of the archives. Having no payload, they are not written.
+    Those are the records whose response is in none of the archives. Having no payload, they are not written. Records
+    of any other type, such as resources, conversions and requests, are copied as they are to the subfolder 'other'; ids
+    by which they name responses are still those of the source.
     """
     captures = resolve_revisits(read_archives(spark, source))
     write_archives(captures.where(F.col("payload").isNotNull()), path)
+    is_capture = F.coalesce(F.col("fields")["warc-type"].isin("response", "revisit"), F.lit(False))
+    record = F.concat("head", "http_headers", "payload", F.lit(b"\r\n\r\n")).alias("record")
+    others = _all_records(spark, source).where(~is_capture).select(record)
+    _write_records(others, f"{path}/other", RECORDS_PER_ARCHIVE, BYTES_PER_ARCHIVE)
     return captures.where(F.col("payload").isNull())
 
 

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
@@ -77,7 +78,8 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, many_partitions, monkeypat
     warc.write_archives(warc.as_captures(pages), str(tmp_path / "a"), max_records=50)
     records = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "a"))).collect()
     assert Counter((row.page_id, row.payload.decode()) for row in records) == Counter((i, h or "") for i, _, h in rows)
-    assert Counter(row.refers_to for row in records) == {299: 301, None: 5}
+    assert Counter(row.refers_to for row in records) == {299: 302, None: 4}
+    assert len({row.record_id for row in records}) == len(rows)
 
 
 def test_merging_crawls_stores_a_shared_payload_once(spark, tmp_path):
@@ -92,6 +94,21 @@ def test_merging_crawls_stores_a_shared_payload_once(spark, tmp_path):
     assert [row.url for row in left_over.collect()] == ["lost"]
     merged = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "out")))
     assert rows_of(merged.select("page_id", "refers_to")) == [(1, 4), (2, 4), (3, 4), (4, None)]
+    others = [member for path in tmp_path.glob("out/other/*.warc.gz") for member in gzip_members(path)]
+    assert others == [b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"]
+
+
+def test_random_pages_in_archives_of_bounded_bytes_resolve_as_in_plain_python(spark, tmp_path):
+    rng = random.Random(0)
+    htmls = dict(enumerate(rng.choices([rng.randbytes(rng.randint(490, 510)).hex() for _ in range(40)], k=200)))
+    pages = spark.createDataFrame([(page_id, "u", html) for page_id, html in htmls.items()], PAGES)
+    warc.write_archives(warc.as_captures(pages.coalesce(1)), str(tmp_path / "a"), max_bytes=20_000)
+    sizes = [path.stat().st_size for path in tmp_path.glob("a/*.warc.gz")]
+    assert len(sizes) > 5 and max(sizes) < 22_000
+    last = {html: page_id for page_id, html in htmls.items() if len(html) >= 1000}
+    records = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "a")))
+    expected = [(i, html.encode(), None if last.get(html, i) == i else last[html]) for i, html in htmls.items()]
+    assert rows_of(records.select("page_id", "payload", "refers_to")) == expected
 
 
 def test_revisits_of_other_crawlers_find_their_responses(spark, tmp_path):
