@@ -1,7 +1,7 @@
 """The wordings by which licence families are recognised."""
 
 # Names, identifiers and characteristic sentences of widely used public licences and their standard notices.
-TEMPLATES = {
+_WORDINGS = {
     "AGPL": (
         "GNU Affero General Public License",
         "GNU AGPL",
@@ -116,6 +116,25 @@ TEMPLATES = {
     ),
 }
 
+# The short names under which package metadata and file headers list these licences.
+_TAGS = {
+    "AGPL": ("AGPL", "AGPLv3"),
+    "Apache": ("Apache-2.0",),
+    "BSD": ("BSD",),
+    "GPL": ("GPL", "GPLv2", "GPLv3"),
+    "ISC": ("ISC",),
+    "LGPL": ("LGPL", "LGPLv2", "LGPLv3"),
+    "MIT": ("MIT",),
+    "MPL": ("MPL",),
+}
+# A tag stands alone in its field, or as a later choice of several.
+_TAG_FORMS = ("License: {}", "SPDX-License-Identifier: OR {}")
+
+TEMPLATES = {
+    family: (*wordings, *(form.format(tag) for tag in _TAGS.get(family, ()) for form in _TAG_FORMS))
+    for family, wordings in _WORDINGS.items()
+}
+
 # Phrases that introduce a licence of any family, and so say nothing about which.
 LEAD_INS = (
     "",

@@ -3,7 +3,8 @@
 A multinomial logistic regression over the presence of words and word pairs tells licence families from each other and
 from the class 'unknown', which holds ordinary text and licences of no known family. It learns from damaged copies of
 the templates and from a bounded sample of the corpus. A temperature and the weight of 'unknown' are calibrated on
-held-out examples. A prediction is confirmed when the paragraph holds most n-grams of a template of that family.
+held-out examples. A paragraph may have several families. A prediction is confirmed when the paragraph holds most
+n-grams of a template of that family.
 
 Everything runs in built-in DataFrame functions and Spark ML. The scan looks up every n-gram of every paragraph in the
 broadcast vocabulary, which the templates bound, and only the hits are shuffled.
@@ -12,13 +13,15 @@ broadcast vocabulary, which the templates bound, and only the hits are shuffled.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.licence_templates import LEAD_INS, LOOK_ALIKES, TEMPLATES
+from fitloom.operators.skew import spread_small_scan
 from fitloom.storage import ensure_checkpoint_dir
 
 UNKNOWN = "unknown"
@@ -30,7 +33,11 @@ _DROPPED_WORD_PERCENT = 8
 _REGULARISATION = 1e-4
 # A line break ends a paragraph unless it wraps a sentence, which it does after a letter, a digit or a comma.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<![\p{L}\p{N},]\r?\n))"
-_PARAGRAPH = ["doc_id", "paragraph_no"]
+# A clause that denies a licence, up to its punctuation or to a "but".
+_DENIAL = r"(?i)n(?:ot|ever|o longer) (?:\w+ed |available )?(?:under|covered by) .{0,200}?(?:[.,;](?!\d)| but |\n|$)"
+# A text is known by two hashes of 64 bits, since ids may be missing or repeated.
+_TEXT = ["text_hash", "second_hash"]
+_PARAGRAPH = [*_TEXT, "paragraph_no"]
 
 
 @dataclass(frozen=True)
@@ -46,8 +53,15 @@ class LicenceClassifier:
     templates: DataFrame
 
 
+def _with_hashes(docs: DataFrame) -> DataFrame:
+    hashes = {name: F.xxhash64(F.lit(name), "text") for name in _TEXT}
+    return docs.select("doc_id", "text").withColumns(hashes)
+
+
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "text"))
+    """The paragraphs of each text, without the clauses that deny a licence."""
+    paragraphs = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "text")
+    return _with_hashes(docs).select(*_TEXT, paragraphs).withColumn("text", F.regexp_replace("text", _DENIAL, " "))
 
 
 def _ngrams(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -181,25 +195,53 @@ def train_classifier(
     return LicenceClassifier(classes, intercepts, weights, known)
 
 
-def scan_licences(docs: DataFrame, classifier: LicenceClassifier, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Classify every paragraph of every ``text``, and report per ``doc_id``.
+def _predictions(feature_sets: DataFrame, classifier: LicenceClassifier) -> DataFrame:
+    """Every ``family`` that the classifier sees in each paragraph, with its ``probability`` and all the ``features``.
 
-    ``findings`` lists the paragraphs, numbered from 0, whose likeliest class is a family: its probability, the share
-    of the closest template's n-grams that the paragraph holds, and whether that share confirms it. ``families`` are the
-    confirmed ones, and ``licence`` is the likeliest of them (the first in the text on a tie) or 'unknown'. A paragraph
-    gets one family, however long it is. Null and empty texts have no findings. Rows that share an id, null included,
-    count as one document. Other columns are ignored.
+    Once a paragraph's likeliest family is noted, the n-grams of that family's wordings are taken out and the rest is
+    classified again, until 'unknown' wins. So a dual licence gives both families, but one name that holds another,
+    as the Lesser General Public License's does, gives only its own. N-grams that most families share always stay.
     """
     classes, logits = classifier.classes, F.col("logits")
     log_probability = _log_probability([logits[label] for label in range(len(classes))], F.col("top"))
-    feature_sets = _feature_sets(_paragraphs(docs), _PARAGRAPH, classifier.weights)
-    predictions = (
-        _logits(feature_sets, classifier.weights, classifier.intercepts)
-        .withColumn("top", F.array_max(logits))
-        .withColumn("family", F.element_at(F.lit(classes), F.array_position(logits, F.col("top")).cast("int")))
-        .withColumn("probability", F.round(F.exp(log_probability), 9))
+    wordings = (
+        classifier.templates.select("family", F.explode("features").alias("feature"))
+        .distinct()
+        .withColumn("n_families", F.count("*").over(Window.partitionBy("feature")))
+        .where(F.col("n_families") <= len(classes) // 2)
+        .groupBy("family")
+        .agg(F.collect_list("feature").alias("explained"))
+        .checkpoint()
     )
+    open_paragraphs, found = feature_sets.withColumn("all_features", F.col("features")), []
+    for _ in classes:
+        likeliest = (
+            _logits(open_paragraphs, classifier.weights, classifier.intercepts)
+            .withColumn("top", F.array_max(logits))
+            .withColumn("family", F.element_at(F.lit(classes), F.array_position(logits, F.col("top")).cast("int")))
+            .join(F.broadcast(wordings), "family")
+            .where(F.arrays_overlap("features", "explained"))
+            .withColumn("features", F.array_except("features", "explained"))
+            .select(*open_paragraphs.columns, "family", F.round(F.exp(log_probability), 9).alias("probability"))
+            .checkpoint()
+        )
+        found.append(likeliest.select(*_PARAGRAPH, "family", "probability", F.col("all_features").alias("features")))
+        open_paragraphs = likeliest.where(F.array_size("features") > 0).select(*open_paragraphs.columns)
+        if open_paragraphs.isEmpty():
+            break
+    return reduce(lambda earlier, later: earlier.union(later), found)
+
 
+def scan_licences(docs: DataFrame, classifier: LicenceClassifier, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Classify every paragraph of every ``text``, however long, and report for every row with its ``doc_id``.
+
+    ``findings`` lists the families seen in each paragraph, numbered from 0: their probability, the share of the closest
+    template's n-grams that the paragraph holds, and whether that share confirms them. A clause such as "not licensed
+    under ..." counts for nothing. ``families`` are the confirmed ones, and ``licence`` is the likeliest of them (the
+    first in the text on a tie) or 'unknown'. Null and empty texts have no findings. Rows with a repeated or null id
+    are each judged by their own text. Other columns are ignored.
+    """
+    predictions = _predictions(_feature_sets(_paragraphs(docs), _PARAGRAPH, classifier.weights), classifier)
     templates = classifier.templates.withColumnRenamed("features", "expected")
     similarity = F.array_size(F.array_intersect("features", "expected")) / F.array_size("expected")
     match = F.struct(similarity.alias("similarity"), F.array_size("expected").alias("size"), "template")
@@ -209,21 +251,20 @@ def scan_licences(docs: DataFrame, classifier: LicenceClassifier, min_similarity
         predictions.join(F.broadcast(templates), "family")
         .groupBy(*_PARAGRAPH, "family", "probability")
         .agg(F.max(match).alias("match"))
-        .select("doc_id", finding.alias("finding"))
+        .select(*_TEXT, finding.alias("finding"))
     )
 
     family = F.when(F.col("finding.confirmed"), F.col("finding.family"))
-    strength = F.when(F.col("finding.confirmed"), F.struct("finding.probability", -F.col("finding.paragraph_no")))
-    return (
-        docs.select("doc_id")
-        .unionByName(findings, allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(
-            F.coalesce(F.max_by(family, strength), F.lit(UNKNOWN)).alias("licence"),
-            F.sort_array(F.collect_set(family)).alias("families"),
-            F.sort_array(F.collect_list("finding")).alias("findings"),
-        )
+    strength = F.when(family.isNotNull(), F.struct("finding.probability", -F.col("finding.paragraph_no"), family))
+    reports = findings.groupBy(*_TEXT).agg(
+        F.max_by(family, strength).alias("licence"),
+        F.sort_array(F.collect_set(family)).alias("families"),
+        F.sort_array(F.collect_list("finding")).alias("findings"),
     )
+    # Dealt anew so that adaptive execution can split the join for a text with very many copies.
+    reported = _with_hashes(docs).join(reports.repartition(F.xxhash64(*_TEXT)), _TEXT, "left")
+    lists = [F.coalesce(name, F.array()).alias(name) for name in ("families", "findings")]
+    return reported.select("doc_id", F.coalesce("licence", F.lit(UNKNOWN)).alias("licence"), *lists)
 
 
 def document_licences(
@@ -231,4 +272,5 @@ def document_licences(
 ) -> DataFrame:
     """Train the paragraph classifier, and give every document its confirmed licence families."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return scan_licences(docs, train_classifier(docs, background_paragraphs=background_paragraphs))
+    classifier = train_classifier(docs, background_paragraphs=background_paragraphs)
+    return scan_licences(spread_small_scan(docs, "doc_id"), classifier)

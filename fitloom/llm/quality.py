@@ -66,7 +66,10 @@ def _character_kinds() -> np.ndarray:
 
 
 def text_statistics(text: str, character_kinds: np.ndarray) -> np.ndarray:
-    """The transformed statistics of a whole text, in the order of ``LENGTHS`` and ``SHARES``."""
+    """The transformed statistics of a whole text, in the order of ``LENGTHS`` and ``SHARES``.
+
+    A very long text is not cut: its words and triples of words are all held at once, some fifty times its size.
+    """
     kinds = np.bincount(character_kinds[np.frombuffer(text.encode("utf-32-le"), np.uint32)], minlength=_OTHER)
     words = text.lower().split()
     lines = [line for line in map(str.strip, text.splitlines()) if line]

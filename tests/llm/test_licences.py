@@ -47,6 +47,25 @@ def test_unseen_wordings(spark, classifier):
     assert not any(word in final_plan(scanned) for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_dual_licences_short_tags_and_denials_under_one_id(spark, classifier):
+    expected = {
+        "Released under the MIT License\nAll rights reserved": ["MIT", "proprietary"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
+        "Take your pick of the MIT License and the GNU General Public License": ["GPL", "MIT"],
+        "Either the Mozilla Public License, the GNU GPL or the ISC License applies": ["GPL", "ISC", "MPL"],
+        "Only the GNU Lesser General Public License applies": ["LGPL"],
+        "License: MIT": ["MIT"],
+        "License: GPLv3": ["GPL"],
+        "This file is NOT under the MIT License.": [],
+        "It is no longer released under the Apache License 2.0 but under the BSD License.": ["BSD"],
+    }
+    rows = [(None, "Filler.\n" * place + text) for place, text in enumerate(expected)]
+    scanned = licences.scan_licences(spark.createDataFrame(rows, "doc_id bigint, text string"), classifier).collect()
+    found = {list(expected)[row.findings[0].paragraph_no]: row.families for row in scanned if row.families}
+    assert len(scanned) == len(expected) and found == {text: named for text, named in expected.items() if named}
+
+
 def test_all_statements_in_other_documents_are_found_and_nothing_else(spark, large_sample, classifier):
     expected = {
         row["doc_id"]: sorted(family for mark, family in SAMPLE_MARKS.items() if mark.lower() in row["text"].lower())
@@ -67,8 +86,8 @@ def test_odd_rows(spark, odd_documents, odd_rows, classifier):
     stated = [(100, prose(0, 50_000).replace("\n", " ") + " MIT License.\nAll rights reserved.", None, None, None)] * 2
     docs = odd_documents.union(spark.createDataFrame(stated, odd_documents.schema))
     rows = licences.scan_licences(docs.withColumns({"family": F.lit(1), "words": F.lit(2)}), classifier).collect()
-    assert len(rows) == len({row[0] for row in odd_rows}) + 1
-    (found,) = [row for row in rows if row.findings or row.families or row.licence != "unknown"]
+    found, again = [row for row in rows if row.findings or row.families or row.licence != "unknown"]
+    assert len(rows) == len(odd_rows) + 2 and found == again
     assert [(finding.paragraph_no, finding.family) for finding in found.findings] == [(0, "MIT"), (1, "proprietary")]
 
 
