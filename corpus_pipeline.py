@@ -14,8 +14,17 @@ from fitloom.llm import mixing, pieces, quality, simhash
 from fitloom.storage import ensure_checkpoint_dir, next_version
 
 
+def _model_path() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {pieces.MODEL_FILE}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the stored documents whose labels are not held out, and drop what the model rejects."""
+    """Learn quality from the stored documents whose labels are not held out, and drop what the model rejects.
+
+    Every row is judged by its whole text alone, a null text as an empty one, whatever its id and other columns.
+    """
     stored = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
     described = quality.with_statistics(stored.where(~quality.is_held_out(F.col("doc_id"))))
@@ -23,18 +32,24 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHash fingerprints are linked, keep the one with the smallest id."""
+    """Of documents whose SimHash fingerprints are linked, keep the one with the smallest id.
+
+    Exactly one row of a group stays, also if rows or ids repeat or are null. Texts without a word form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its target share of the words."""
+    """Repeat or leave out documents until each source has its target share of the words.
+
+    A null source is a source like any other, a null text has no words, and an empty table stays empty.
+    """
     return mixing.mix(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with the model in TOKENIZER_DIR."""
-    return pieces.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)).drop("text")
+    """Replace each text by its token ids, with the model in TOKENIZER_DIR. All rows and other columns are kept."""
+    return pieces.encode(docs, _model_path()).drop("text")
 
 
 STAGES = [
@@ -47,6 +62,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, and return the last stage's table."""
+    # Asked for now, so that a missing tokenizer is noticed before the other stages have run.
+    _model_path()
     folder = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/corpus-{uuid4().hex}")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
