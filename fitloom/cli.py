@@ -15,11 +15,13 @@ from fitloom.plans import (
     blackjack,
     board_networks,
     boards,
+    face_models,
     faces,
     hashing,
     landmarks,
     photos,
     plate_networks,
+    plate_training,
     plates,
     regression,
     searches,
@@ -58,9 +60,11 @@ _JOB_MODULES = (
     series,
     landmarks,
     faces,
+    face_models,
     photos,
     plates,
     plate_networks,
+    plate_training,
     blackjack,
     agents,
     boards,

@@ -36,6 +36,11 @@ def to_lists(matrix: np.ndarray, is_null: np.ndarray | None = None) -> pa.ListAr
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if is_null is None else pa.array(is_null))
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges with these starts and lengths, one after another."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def sum_batches(df: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
     """The flattened sum of a model-sized statistic over all batches of ``df``; None if it has no rows.
 

@@ -7,7 +7,7 @@ applies the edits in one go, so no full-size picture ever crosses between proces
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BLOCK_SIDE = 16
-OUTSIDE_GREY = 128
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PNG_HEADER = ">IIBBBBB"
 _PICTURES_PER_BATCH = 32
@@ -82,27 +81,49 @@ def _average(pixels: np.ndarray, matrix: np.ndarray, width: int, height: int) ->
     return pixels
 
 
-def _sample(pixels: np.ndarray, matrix: np.ndarray, width: int, height: int) -> np.ndarray:
-    """Each new pixel interpolated bilinearly at the place that the matrix maps it to; grey outside the picture."""
+def _cubic(pixels: np.ndarray, matrix: np.ndarray, width: int, height: int) -> np.ndarray:
+    """Each new pixel from the four nearest along each axis, by Keys' kernel with a = -3/4. Edge pixels repeat."""
+    for span, size in ((matrix[1, 1], height), (matrix[0, 0], width)):
+        centres = (np.arange(size) + 0.5) * span - 0.5
+        taps = np.floor(centres).astype(int) + np.arange(-1, 3)[:, None]
+        d = np.abs(taps - centres)
+        weights = np.where(d <= 1, (1.25 * d - 2.25) * d**2 + 1, -0.75 * (d - 1) * (d - 2) ** 2)
+        pixels = np.einsum("ti,tijc->jic", weights, pixels.take(taps, axis=0, mode="clip"))
+    return np.clip(pixels, 0, 255)
+
+
+def _sample(pixels: np.ndarray, matrix: np.ndarray, width: int, height: int, outside: float) -> np.ndarray:
+    """Each new pixel interpolated bilinearly at the place that the matrix maps it to, on a plain background."""
     *places, scale = (a * np.arange(width) + b * np.arange(height)[:, None] + c for a, b, c in matrix)
     x, y = (np.clip(place / np.maximum(scale, 1e-9), -1, limit) for place, limit in zip(places, pixels.shape[1::-1]))
-    total = np.full((height, width, 3), float(OUTSIDE_GREY))
+    total = np.full((height, width, 3), outside)
     for row in (np.floor(y).astype(int), np.floor(y).astype(int) + 1):
         for column in (np.floor(x).astype(int), np.floor(x).astype(int) + 1):
             inside = (row >= 0) & (row < pixels.shape[0]) & (column >= 0) & (column < pixels.shape[1])
             weight = inside * (1 - np.abs(y - row)) * (1 - np.abs(x - column))
-            total += weight[..., None] * (pixels[row * inside, column * inside] - float(OUTSIDE_GREY))
+            total += weight[..., None] * (pixels[row * inside, column * inside] - outside)
     return total
 
 
-def edit(matrix: Sequence[Sequence[Column | float]], width: Column, height: Column, averaged: bool = False) -> Column:
+_RESAMPLERS = {
+    "on_grey": partial(_sample, outside=128.0),
+    "on_black": partial(_sample, outside=0.0),
+    "averaged": _average,
+    "cubic": _cubic,
+}
+
+
+def edit(
+    matrix: Sequence[Sequence[Column | float]], width: Column | int, height: Column | int, how: Column | str = "on_grey"
+) -> Column:
     """An edit that makes a picture of the given size. The matrix maps its pixel (x, y, 1) into the picture before.
 
-    The last row of the matrix may be left out. An ``averaged`` edit only scales, by the first two of the diagonal.
+    The last row of the matrix may be left out. Pixels are sampled 'on_grey' or 'on_black'; an 'averaged' or 'cubic'
+    edit only scales, by the first two entries of the diagonal.
     """
     entries = [F.lit(entry).cast("double") for row in (*matrix, (0, 0, 1))[:3] for entry in row]
     size = [F.lit(side).cast("int").alias(name) for name, side in (("width", width), ("height", height))]
-    return F.struct(F.array(*entries).alias("matrix"), *size, F.lit(averaged).alias("averaged"))
+    return F.struct(F.array(*entries).alias("matrix"), *size, F.lit(how).alias("how"))
 
 
 def block_means(pixels: np.ndarray, side: int = BLOCK_SIDE) -> np.ndarray:
@@ -112,25 +133,28 @@ def block_means(pixels: np.ndarray, side: int = BLOCK_SIDE) -> np.ndarray:
     return sum(bands[:, x::side] for x in range(side)) / side**2
 
 
-def render(result_type: str, result: Callable[[np.ndarray], object]) -> Column:
-    """Apply a row's ``edits`` to its ``content`` and compute a ``result`` from the pixels; null if it is unreadable."""
+def edited(pixels: np.ndarray, edits: list[dict]) -> np.ndarray:
+    """A picture after some edits, each rounded to whole values."""
+    for step in edits:
+        resample, matrix = _RESAMPLERS[step["how"]], np.reshape(step["matrix"], (3, 3))
+        pixels = np.rint(resample(pixels, matrix, step["width"], step["height"])).astype(np.uint8)
+    return pixels
+
+
+def render(result_type: str, result: Callable[[np.ndarray], object], edits: Column | str = "edits") -> Column:
+    """A ``result`` from the pixels of a row's ``content`` after its ``edits``; null without those or if unreadable."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
     def apply_edits(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         decode = lru_cache(maxsize=1)(decode_png)
 
-        def finish(content: bytes | None, edits: list[dict]) -> object:
-            if (pixels := decode(content)) is None:
-                return None
-            for step in edits:
-                resample, matrix = _average if step["averaged"] else _sample, np.reshape(step["matrix"], (3, 3))
-                pixels = np.rint(resample(pixels, matrix, step["width"], step["height"])).astype(np.uint8)
-            return result(pixels)
+        def finish(content: bytes | None, steps: list[dict] | None) -> object:
+            return None if steps is None or (pixels := decode(content)) is None else result(edited(pixels, steps))
 
         for batch in batches:
             for start in range(0, len(batch[0]), _PICTURES_PER_BATCH):
                 columns = (column.slice(start, _PICTURES_PER_BATCH).to_pylist() for column in batch)
                 yield pa.array(list(map(finish, *columns)), arrow_type)
 
-    return apply_edits("content", "edits")
+    return apply_edits("content", edits)

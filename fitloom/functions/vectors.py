@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fitloom.functions.arrays import to_matrix
+from fitloom.functions.arrays import spans, to_matrix
 
 # From the numbers of some entries to those columns of a matrix that may be too wide to hold.
 ColumnsOf = Callable[[np.ndarray], np.ndarray]
@@ -35,11 +35,6 @@ def pack_rows(words: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(8 * words.shape[1]), len(words), buffers).cast(pa.binary())
 
 
-def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The ranges with these starts and lengths, one after another."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-
-
 @dataclass(frozen=True)
 class DenseRows:
     """Vectors as the rows of a matrix."""
@@ -96,7 +91,7 @@ class SparseRows:
         """Unwrapped ML vectors of either kind, and which are unusable, and so zero: of another width or not finite."""
         _, sizes, listed, values = vectors.flatten()
         lengths, is_dense = values.value_lengths().fill_null(0).to_numpy(), listed.is_null().to_numpy(False)
-        owners, indices = np.repeat(np.arange(len(vectors)), lengths), _spans(np.zeros_like(lengths), lengths)
+        owners, indices = np.repeat(np.arange(len(vectors)), lengths), spans(np.zeros_like(lengths), lengths)
         indices[~is_dense[owners]], values = listed.flatten().to_numpy(), values.flatten().to_numpy(False)
         unusable = np.where(is_dense, lengths, sizes.fill_null(0).to_numpy()) != width
         unusable[owners[~np.isfinite(values)]] = True
@@ -118,7 +113,7 @@ class SparseRows:
 
     def __getitem__(self, positions: np.ndarray) -> Self:
         lengths = self.starts[positions + 1] - self.starts[positions]
-        entries = _spans(self.starts[positions], lengths)
+        entries = spans(self.starts[positions], lengths)
         return SparseRows(np.r_[0, lengths.cumsum()], self.indices[entries], self.values[entries])
 
     @cached_property
@@ -144,7 +139,7 @@ class SparseRows:
     def products(self, others: Self) -> np.ndarray:
         """The products of each row with each of the others, from just the entries that they share."""
         first, stop = (np.searchsorted(others.indices, self.indices, end, others.by_index) for end in ("left", "right"))
-        ours, theirs = np.repeat(np.arange(len(first)), stop - first), others.by_index[_spans(first, stop - first)]
+        ours, theirs = np.repeat(np.arange(len(first)), stop - first), others.by_index[spans(first, stop - first)]
         totals = np.zeros((len(self), len(others)))
         np.add.at(totals, (self.owners[ours], others.owners[theirs]), self.values[ours] * others.values[theirs])
         return totals

@@ -170,7 +170,7 @@ class NearestOffers:
             self.ranks[some[gains]] = np.partition(merged, self.k - 1)[:, : self.k]
 
     def compare_by_pivots(self, seekers: np.ndarray, offers: np.ndarray) -> None:
-        """Group the offers around pivots, and skip the groups that the triangle inequality puts out of a seeker's reach.
+        """Group the offers around pivots, and skip the groups that the triangle inequality puts out of reach.
 
         An offer is no nearer than its pivot less the group's radius, nor than half of what that pivot is farther than
         the seeker's own. A seeker starts with its own pivot's group, so that it has a good bound early.

@@ -9,7 +9,7 @@ decoded once however long the chain is::
 Pixels sit at whole coordinates, with (0, 0) at the top left.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from uuid import uuid4
 
 import numpy as np
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from fitloom.functions.pictures import block_means, edit, render
 from fitloom.operators.least_squares import Schedule, load_checkpoint, train_linear_layer
 from fitloom.operators.ordering import positional_split
-from fitloom.operators.skew import spread_small_scan
 from fitloom.plans.landmarks import (
     ANNOTATIONS,
     CROP_SIZE,
@@ -37,10 +36,13 @@ from fitloom.plans.landmarks import (
     submit,
     uniform_draw,
 )
-from fitloom.sources.photos import read_photos, with_sizes
-from fitloom.sources.schemas import LANDMARK_LINES, PHOTO_FILES
+from fitloom.sources.photos import load_photos, read_photos, with_sizes
+from fitloom.sources.schemas import LANDMARK_LINES
 from fitloom.storage import ensure_checkpoint_dir, next_version
 
+FACE_FOLDER = "faces/"
+NO_MOVE = {"angle": 0.0, "zoom": 1.0, "dx": 0, "dy": 0, "flipped": False}
+
 
 def _moved(samples: DataFrame, picture_edit: Column, move: Callable[[Column, Column], tuple]) -> DataFrame:
     """The samples with an edit noted for the picture, the size that it gives, and ``move`` applied to any points."""
@@ -64,7 +66,7 @@ def scale(samples: DataFrame, side: int = CROP_SIZE) -> DataFrame:
     shorter, coef, span = F.least("width", "height"), F.col("scale_coef"), F.col("pixel_span")
     width, height = (F.rint(F.col(name) * float(side) / shorter) for name in ("width", "height"))
     measured = samples.withColumns({"scale_coef": side / shorter, "pixel_span": shorter / side})
-    shrink = edit([(span, 0, 0), (0, span, 0)], width, height, averaged=True)
+    shrink = edit([(span, 0, 0), (0, span, 0)], width, height, "averaged")
     return _moved(measured, shrink, lambda x, y: (x * coef, y * coef))
 
 
@@ -111,36 +113,46 @@ def normalize(samples: DataFrame) -> DataFrame:
     return samples.withColumn("content", picture).select("*", "content.*").drop("content", "edits")
 
 
-def landmark_transform_chain(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
-) -> DataFrame:
-    """Write training samples: every annotated face scaled and cropped, and for training also turned and mirrored.
-
-    The draws are the same on every run. Returns the samples without their pixels.
-    """
-    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/face-samples-{uuid4().hex}")
+def cropped_faces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start of a chain: every annotated face with a readable photo, split 80/20 by line, scaled and cropped."""
     lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
-    photos = spark.read.schema(PHOTO_FILES).parquet(f"{data_dir}/photo_files.parquet")
     annotation_lines = lines.where((F.col("source_file") == ANNOTATIONS) & (F.col("line_no") > 0))
-
-    is_train, neutral = F.col("split_name") == "train", {"angle": 0.0, "zoom": 1.0, "dx": 0, "dy": 0, "flipped": False}
-    draws = affine_draws(seed) | {"flipped": uniform_draw(seed, "flip") < 0.5}
-    samples = (
+    return (
         parse_annotations(lines)
         .where(F.col("status") == "ok")
-        .join(with_sizes(photos.where(F.col("file_path").startswith(TRAIN_FOLDER))), "file_path")
+        .join(with_sizes(load_photos(spark, data_dir, TRAIN_FOLDER)), "file_path")
         .where(F.col("width").isNotNull())
         .withColumn("split_name", positional_split(annotation_lines, "line_no"))
         .transform(scale)
         .transform(crop)
-        .withColumns({name: F.when(is_train, draw).otherwise(neutral[name]) for name, draw in draws.items()})
+    )
+
+
+def write_samples(faces: DataFrame, draws: Mapping[str, Column], path: str) -> DataFrame:
+    """Move the training faces by those of the five moves that have ``draws``, write all, and return what is written."""
+    is_train = F.col("split_name") == "train"
+    moves = {name: F.when(is_train, draws.get(name, still)).otherwise(still) for name, still in NO_MOVE.items()}
+    samples = (
+        faces.withColumns(moves)
         .transform(affine, F.col("angle"), F.col("zoom"), F.col("dx"), F.col("dy"))
         .transform(flip, F.col("flipped"))
         .transform(normalize)
-        .select("line_no", "file_name", "split_name", *draws, "coords", "block_means", "pixels")
+        .select("line_no", "file_name", "split_name", *moves, "coords", "block_means", "pixels")
     )
-    samples.write.partitionBy("split_name").parquet(f"{run_dir}/samples")
-    return spark.read.schema(samples.schema).parquet(f"{run_dir}/samples").select(*samples.columns).drop("pixels")
+    samples.write.partitionBy("split_name").parquet(path)
+    return faces.sparkSession.read.schema(samples.schema).parquet(path).select(*samples.columns)
+
+
+def landmark_transform_chain(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Write training samples: every annotated face scaled and cropped, and for training also turned and mirrored.
+
+    The draws are the same on every run. Returns the samples without their pixels.
+    """
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/face-samples-{uuid4().hex}")
+    draws = affine_draws(seed) | {"flipped": uniform_draw(seed, "flip") < 0.5}
+    return write_samples(cropped_faces(spark, data_dir), draws, f"{run_dir}/samples").drop("pixels")
 
 
 def landmark_folder_submission(
@@ -167,8 +179,7 @@ def landmark_folder_submission(
         photos = photos.unionByName(read_photos(spark, f"{data_dir}/test/images", TEST_FOLDER))
     else:
         lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
-        photos = spark.read.schema(PHOTO_FILES).parquet(f"{data_dir}/photo_files.parquet")
-        photos = spread_small_scan(photos.where(F.col("file_path").startswith("faces/")), "file_path")
+        photos = load_photos(spark, data_dir, FACE_FOLDER)
 
     # Photos are reduced where they are read, so that only thumbnails meet the annotations.
     thumbnails = (

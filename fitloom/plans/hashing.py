@@ -330,7 +330,7 @@ class HyperplaneLshModel(Model, _LshParams):
         return self._close_pairs(_members(indexed), threshold).toDF("left_id", "right_id", distCol)
 
     def approxSelfJoin(self, dataset: DataFrame, threshold: float, idCol: str) -> DataFrame:
-        """``id_a, id_b, distance``: the pairs in one table of which either probes the other, with the lower id first."""
+        """``id_a, id_b, distance``: the pairs in one table of which either probes the other, lower id first."""
         ensure_checkpoint_dir(dataset.sparkSession)
         members = _members(self._index(dataset, idCol, seeks=True, offers=True).checkpoint())
         return self._close_pairs(members, threshold, mutual=True).toDF("id_a", "id_b", "distance")

@@ -609,14 +609,18 @@ def predict_from_pixels(pixels: str, load_model: Callable[[], BatchModel], batch
     return outputs(pixels)
 
 
+def restored_points(outputs: str) -> Column:
+    """A model's flat outputs for a crop as points in the photo whose crop geometry the row has."""
+    starts = F.sequence(F.lit(0), F.array_size(outputs) - 2, F.lit(2))
+    return F.transform(starts, lambda start: _point_in_photo(F.get(outputs, start), F.get(outputs, start + 1)))
+
+
 def predicted_points(
     photos: DataFrame, load_model: Callable[[], BatchModel], batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Add ``points`` in photo coordinates to photos with crop geometry and a complete thumbnail."""
-    starts = F.sequence(F.lit(0), F.array_size("outputs") - 2, F.lit(2))
-    points = F.transform(starts, lambda start: _point_in_photo(F.get("outputs", start), F.get("outputs", start + 1)))
     predicted = photos.withColumn("outputs", predict_from_pixels("pixels", load_model, batch_size))
-    return predicted.withColumn("points", points).drop("outputs")
+    return predicted.withColumn("points", restored_points("outputs")).drop("outputs")
 
 
 def probe_model() -> BatchModel:

@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import all_finite
 from fitloom.functions.pictures import block_means, edit, encode_png, render
-from fitloom.operators.skew import spread_small_scan
-from fitloom.plans.faces import crop, scale
+from fitloom.operators.skew import broadcast_if_small
+from fitloom.plans.faces import FACE_FOLDER, crop, scale
 from fitloom.plans.landmarks import N_PIXEL_ENTRIES
-from fitloom.plans.plates import crop_size, order_corners, parse_marks
-from fitloom.sources.photos import read_photos, with_sizes
-from fitloom.sources.schemas import IMAGE_FILES, PHOTO_FILES, PLATE_DETECTIONS, PLATE_MARKS
+from fitloom.plans.plates import bounding_box, clip_negative, crop_size, is_strictly_convex, order_corners, parse_marks
+from fitloom.sources.photos import load_photos, with_sizes
+from fitloom.sources.schemas import IMAGE_FILES, PLATE_DETECTIONS, PLATE_MARKS
 from fitloom.storage import ensure_checkpoint_dir, next_version
 
 THUMBNAIL_SIDE = 8
 STORED_CHANNELS = ("blue", "green", "red")
 PLATE_WIDTH, PLATE_HEIGHT = 320, 64
+# An outline may reach any distance beyond its photo. One with longer sides than this is straightened on a coarser grid.
+_MAX_STRAIGHTENED_SIDE = 2560
 
 
 def normalize_channels(df: DataFrame, names: Iterable[str], mean: float = 0.5, std: float = 0.5) -> DataFrame:
@@ -111,41 +113,58 @@ def photo_prefix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return prefixes.join(matches, "prefix", "left").fillna({"n_matches": 0})
 
 
-def plate_crops(plates: DataFrame) -> DataFrame:
-    """For rows with an ``outline`` and its photo's size, the ``edits`` of two crops of ``kind`` 'box' and 'quad'.
+def _fitted_to_network(first: Column) -> Column:
+    """An edit, and the one that then brings its picture to 320 by 64: enlarging bicubically, shrinking by averages."""
+    width, height = first["width"], first["height"]
+    how = F.when(width < PLATE_WIDTH, "cubic").otherwise("averaged")
+    spans = [(width / PLATE_WIDTH, 0, 0), (0, height / PLATE_HEIGHT, 0)]
+    return F.array(first, edit(spans, PLATE_WIDTH, PLATE_HEIGHT, how))
 
-    The bounding box is cut out and the ordered corners are straightened, both at their own size, and then averaged to
-    320 by 64 pixels, so that shrinking skips no pixel. Corners beyond the photo are moved onto its edge.
-    """
 
-    def point(x: Column, y: Column) -> Column:
-        inside = F.least(F.greatest(x, F.lit(0)), "width"), F.least(F.greatest(y, F.lit(0)), "height")
-        return F.struct(inside[0].alias("x"), inside[1].alias("y"))
+def with_crop_edits(plates: DataFrame) -> DataFrame:
+    """For rows with a ``bbox``, ordered corners as ``quad``, and their photo's size: ``box_edits`` and ``quad_edits``.
 
-    (left, right), (top, bottom) = ((F.array_min(f"outline.{axis}"), F.array_max(f"outline.{axis}")) for axis in "xy")
-    box = [point(left, top), point(right, top), point(right, bottom), point(left, bottom)]
-    shapes = F.create_map(F.lit("box"), F.array(*box), F.lit("quad"), order_corners(F.col("outline")))
+    The box crop is the part of the box that lies in the photo, and null if that is empty. The straightened crop is
+    black beyond the photo, and null unless the corners are strictly convex. Both are made at their own size first.
+    """
+    limits = enumerate(["width", "height"] * 2)
+    left, top, right, bottom = (F.least(F.greatest(F.col("bbox")[slot], F.lit(0)), limit) for slot, limit in limits)
+    cut = edit([(1, 0, left), (0, 1, top)], right - left, bottom - top)
 
-    # The perspective map from the unit square to four corners (Heckbert, 1989); affine if they lie in a line.
+    # The perspective map from the unit square to four corners (Heckbert, 1989).
     (x0, x1, x2, x3), (y0, y1, y2, y3) = ([F.col("quad")[i][axis].cast("double") for i in range(4)] for axis in "xy")
     skew_x, skew_y, area = x0 - x1 + x2 - x3, y0 - y1 + y2 - y3, (x1 - x2) * (y3 - y2) - (x3 - x2) * (y1 - y2)
     tilts = {
-        "_g": F.coalesce(F.try_divide(skew_x * (y3 - y2) - (x3 - x2) * skew_y, area), F.lit(0.0)),
-        "_h": F.coalesce(F.try_divide((x1 - x2) * skew_y - skew_x * (y1 - y2), area), F.lit(0.0)),
+        "_g": F.try_divide(skew_x * (y3 - y2) - (x3 - x2) * skew_y, area),
+        "_h": F.try_divide((x1 - x2) * skew_y - skew_x * (y1 - y2), area),
     }
     g, h = map(F.col, tilts)
     unit_map = [(x1 - x0 + g * x1, x3 - x0 + h * x3, x0), (y1 - y0 + g * y1, y3 - y0 + h * y3, y0), (g, h, 1)]
-    width, height = F.greatest("crop_width", F.lit(1)), F.greatest("crop_height", F.lit(1))
-    straighten = edit([(across / width, down / height, origin) for across, down, origin in unit_map], width, height)
-    size = {"width": F.lit(PLATE_WIDTH), "height": F.lit(PLATE_HEIGHT)}
-    resize = edit([(width / PLATE_WIDTH, 0, 0), (0, height / PLATE_HEIGHT, 0)], **size, averaged=True)
+    width, height = (F.least(side, F.lit(_MAX_STRAIGHTENED_SIDE)) for side in ("crop_width", "crop_height"))
+    backward = [(across / width, down / height, origin) for across, down, origin in unit_map]
+    firsts = {
+        "box_edits": F.when((left < right) & (top < bottom), cut),
+        "quad_edits": F.when(is_strictly_convex(F.col("quad")), edit(backward, width, height, "on_black")),
+    }
     return (
-        plates.withColumn("outline", F.transform("outline", lambda corner: point(corner["x"], corner["y"])))
-        .select("*", F.explode(shapes).alias("kind", "quad"))
-        .select("*", *crop_size(F.col("quad")))
+        plates.select("*", *crop_size(F.col("quad")))
         .withColumns(tilts)
-        .withColumns({"edits": F.array(straighten, resize), **size})
-        .drop("quad", "crop_width", "crop_height", *tilts)
+        .withColumns(firsts)
+        .withColumns({name: F.when(F.col(name).isNotNull(), _fitted_to_network(F.col(name))) for name in firsts})
+        .drop("crop_width", "crop_height", *tilts)
+    )
+
+
+def annotated_crops(records: DataFrame) -> DataFrame:
+    """From records with their ``plates`` and their photo's size, two rows per plate: a ``kind`` and its ``edits``."""
+    kinds = F.create_map(F.lit("box"), "box_edits", F.lit("quad"), "quad_edits")
+    return (
+        records.select(*(name for name in records.columns if name != "plates"), F.inline("plates"))
+        .withColumn("outline", clip_negative("outline"))
+        .withColumns({"bbox": bounding_box(F.col("outline")), "quad": order_corners(F.col("outline"))})
+        .transform(with_crop_edits)
+        .select("*", F.explode(kinds).alias("kind", "edits"))
+        .drop("box_edits", "quad_edits")
     )
 
 
@@ -154,28 +173,41 @@ def photo_crop_export(
 ) -> DataFrame:
     """Write the network inputs as PNG: 128-pixel central face crops, and 320 by 64 box and straightened plate crops.
 
-    The photos are the stored ones, or the files under ``photo_dir``. Returns each crop's ``block_means``, the mean
-    red, green and blue of every 16 by 16 pixels, row by row. They are null where the photo is unreadable.
+    The photos are the stored ones, or the files under ``photo_dir``. A face has -1 as ``mark_id`` and ``plate_no``, and
+    keeps its scale and margins. Beside the crops, the run's folder lists the unreadable photos and, with the reason,
+    the plate crops that could not be made. Returns each crop's ``block_means``, the mean red, green and blue of every
+    16 by 16 pixels, row by row.
     """
     run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/crops-{uuid4().hex}")
     marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
-    if photo_dir:
-        photos = read_photos(spark, photo_dir)
-    else:
-        photos = spark.read.schema(PHOTO_FILES).parquet(f"{data_dir}/photo_files.parquet")
-        photos = spread_small_scan(photos, "file_path")
+    records, _ = broadcast_if_small(parse_marks(marks).select("mark_id", "file_path", "plates").dropna())
+    photos, key = load_photos(spark, data_dir, photo_dir=photo_dir), ["file_path", "kind", "mark_id", "plate_no"]
 
     def file_and_means(pixels: np.ndarray) -> dict:
         return {"content": encode_png(pixels), "block_means": block_means(pixels).ravel()}
 
-    is_face = F.col("file_path").startswith("faces/")
-    faces = with_sizes(photos.where(is_face)).transform(scale).transform(crop).withColumn("kind", F.lit("face"))
-    plates = with_sizes(photos.where(~is_face)).join(parse_marks(marks), "file_path").select("*", F.inline("plates"))
+    face_key = {"kind": F.lit("face"), "mark_id": F.lit(-1), "plate_no": F.lit(-1)}
+    faces = with_sizes(photos.where(F.col("file_path").startswith(FACE_FOLDER))).transform(scale).transform(crop)
     crops = (
-        plate_crops(plates)
-        .unionByName(faces, allowMissingColumns=True)
-        .withColumn("crop", render("content binary, block_means array<double>", file_and_means))
-        .select("file_path", "mark_id", "plate_no", "width", "height", "crop.*", "kind")
+        annotated_crops(with_sizes(photos.join(records, "file_path")))
+        .unionByName(faces.withColumns(face_key), allowMissingColumns=True)
+        .withColumn("crop", F.explode(F.array(render("content binary, block_means array<double>", file_and_means))))
+        .where(F.col("crop").isNotNull())
+        .select(*key, "scale_coef", "margin_x", "margin_y", "crop.*")
     )
     crops.write.partitionBy("kind").parquet(f"{run_dir}/crops")
-    return spark.read.schema(crops.schema).parquet(f"{run_dir}/crops").drop("content")
+    written = spark.read.schema(crops.schema).parquet(f"{run_dir}/crops")
+
+    listed = with_sizes(photos).select("file_path", F.col("width").isNotNull().alias("readable")).checkpoint()
+    listed.where(~F.col("readable")).select("file_path").write.parquet(f"{run_dir}/unreadable_photos")
+    reason = (
+        F.when(F.col("readable").isNull(), "no_photo")
+        .when(~F.col("readable"), "unreadable_photo")
+        .when(F.col("kind") == "box", "empty_box")
+        .otherwise("not_convex")
+    )
+    plates = records.withColumn("plate_no", F.explode("plates.plate_no"))
+    missing = plates.withColumn("kind", F.explode(F.lit(["box", "quad"]))).join(written, key, "left_anti")
+    left_out = missing.join(listed, "file_path", "left").select(*key, reason.alias("reason"))
+    left_out.write.parquet(f"{run_dir}/crops_left_out")
+    return written.select(*key, "block_means")

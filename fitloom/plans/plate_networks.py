@@ -1,43 +1,53 @@
-"""Running and fine-tuning the saved plate detector and text network on the car photos in ``photo_files``.
+"""Running the saved plate detector and text network on car photos: from the files to detections and plate strings.
 
 Both networks have one hidden layer of rectifiers. The detector scores every cell of 2 by 2 pixels from the 3 by 3 cells
 around it. The text network reads a crop as 16 rows of 80 grey values, and scores each of 20 steps from 12 columns.
 
-Tasks only apply a network to a picture. Joining marked cells into plates, their boxes and corners, the crops' geometry
-and the sums of the gradients are Spark's work. Every cell and every crop takes part.
+Tasks apply a network to a picture and tell which marked cells touch. Boxes, corners, the crops' geometry and the texts
+are column expressions. A photo goes through all of it in the task that reads it, so photos are not shuffled.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import all_finite, sum_batches
+from fitloom.functions.arrays import all_finite, spans
 from fitloom.functions.pictures import block_means, decode_png, render
-from fitloom.operators.components import connected_components
-from fitloom.operators.ordering import positional_split
-from fitloom.operators.skew import spread_small_scan
-from fitloom.plans.photos import plate_crops
-from fitloom.plans.plates import N_STEPS, PLATE_LABEL, detector_targets, encode_text, parse_marks, read_alphabet
-from fitloom.sources.photos import with_sizes
-from fitloom.sources.schemas import PHOTO_FILES, PLATE_MARKS, PLATE_WEIGHTS
+from fitloom.operators.components import local_stars
+from fitloom.operators.skew import broadcast_if_small
+from fitloom.plans.photos import with_crop_edits
+from fitloom.plans.plates import (
+    CONFIDENT_SCORE,
+    N_STEPS,
+    PLATE_LABEL,
+    bounding_box,
+    clip_negative,
+    is_strictly_convex,
+    name_from_test_folder,
+    parse_marks,
+    photo_readings,
+    read_alphabet,
+    read_marks_files,
+)
+from fitloom.sources.json_arrays import write_json_arrays
+from fitloom.sources.photos import load_photos, with_sizes
+from fitloom.sources.schemas import PLATE_WEIGHTS
 from fitloom.storage import ensure_checkpoint_dir, next_version
 
 CAR_FOLDER = "plates/"
 # The inputs, hidden units and outputs of each network. A checkpoint may have another number of hidden units.
 LAYER_SIZES = {"detector": (27, 4, 1), "text": (192, 96, 23)}
-METRICS_SCHEMA = "network string, epoch_no int, n_trained bigint, train_loss double, val_loss double, is_saved boolean"
-_CELL_SIDE, _GREY_SIDE = 2, 4
+CELL_SIDE = 2
+MARKING_PROBABILITY = 0.05
+BOUNDS = ("x_min", "y_min", "x_max", "y_max")
+_GREY_SIDE = 4
 _CELL_ROWS_AT_ONCE = 32
-# From the centre of the outermost marked cell to the edge of a plate, and from an extreme point to its corner.
-_BORDER_PIXELS, _MAX_CORNER_SHIFT = 1.5, 8
-_DAMPING = 1e-2
 
 
 @dataclass(frozen=True)
@@ -54,9 +64,12 @@ class Network:
         np.maximum(inputs @ self.hidden[:-1] + self.hidden[-1], 0, out=features[:, :-1])
         return features
 
+    def logits(self, inputs: np.ndarray) -> np.ndarray:
+        return self.features(inputs) @ self.output
 
-def newest_network(checkpoints: DataFrame, name: str) -> Network:
-    """The newest checkpoint whose weights are complete and finite, or else a random network that marks nothing."""
+
+def newest_network(checkpoints: DataFrame, name: str, seed: int = 0) -> Network:
+    """The newest checkpoint whose weights are complete and finite, or else a random network whose outputs are 0."""
     n_inputs, default_hidden, n_outputs = LAYER_SIZES[name]
     n_hidden = F.array_size("hidden_bias")
     is_usable = (
@@ -67,287 +80,207 @@ def newest_network(checkpoints: DataFrame, name: str) -> Network:
     )
     saved = checkpoints.where((F.col("network") == name) & is_usable).orderBy(F.desc("model_id")).first()
     if saved is None:
-        hidden = np.random.default_rng(0).normal(0, n_inputs**-0.5, (n_inputs + 1, default_hidden))
+        hidden = np.random.default_rng(seed).normal(0, n_inputs**-0.5, (n_inputs + 1, default_hidden))
         return Network(None, hidden, np.zeros((default_hidden + 1, n_outputs)))
     hidden = np.vstack([np.reshape(saved.hidden_weights, (-1, n_inputs)).T, saved.hidden_bias])
     output = np.vstack([np.reshape(saved.output_weights, (n_outputs, -1)).T, saved.output_bias])
     return Network(saved.model_id, hidden, output)
 
 
-def cell_features(detector: Network, photo: np.ndarray) -> np.ndarray:
-    """The detector's features by row and column of cells."""
-    cells = np.pad(block_means(photo, _CELL_SIDE) / 255, ((1, 1), (1, 1), (0, 0)))
-    features = np.empty((len(cells) - 2, cells.shape[1] - 2, len(detector.output)))
-    for top in range(0, len(features) if features.size else 0, _CELL_ROWS_AT_ONCE):
+def cell_logits(detector: Network, photo: np.ndarray) -> np.ndarray:
+    """The detector's outputs by row and column of cells."""
+    cells = np.pad(block_means(photo, CELL_SIDE) / 255, ((1, 1), (1, 1), (0, 0)))
+    logits = np.empty((len(cells) - 2, cells.shape[1] - 2))
+    for top in range(0, len(logits) if logits.size else 0, _CELL_ROWS_AT_ONCE):
         windows = sliding_window_view(cells[top : top + _CELL_ROWS_AT_ONCE + 2], (3, 3, 3))
-        band = detector.features(windows.reshape(-1, len(detector.hidden) - 1))
-        features[top : top + _CELL_ROWS_AT_ONCE] = band.reshape(-1, *features.shape[1:])
-    return features
+        band = detector.logits(windows.reshape(-1, len(detector.hidden) - 1))
+        logits[top : top + _CELL_ROWS_AT_ONCE] = band.reshape(-1, logits.shape[1])
+    return logits
+
+
+def grey_values(crop: np.ndarray) -> np.ndarray:
+    """A crop as the text network sees it."""
+    return block_means(crop, _GREY_SIDE).mean(axis=2) / 255
+
 
+def step_inputs(grey: np.ndarray) -> np.ndarray:
+    """The text network's inputs by step."""
+    return sliding_window_view(np.pad(grey, ((0, 0), (4, 4))), (len(grey), 12))[0, ::4].reshape(N_STEPS, -1)
 
-def step_features(reader: Network, crop: np.ndarray) -> np.ndarray:
-    """The text network's features by step."""
-    grey = np.pad(block_means(crop, _GREY_SIDE).mean(axis=2) / 255, ((0, 0), (4, 4)))
-    return reader.features(sliding_window_view(grey, (len(grey), 12))[0, ::4].reshape(N_STEPS, -1))
 
+def _marked_groups(logits: np.ndarray) -> list[dict]:
+    """The groups of marked cells that touch by sides or corners, by first cell: their runs and their highest output."""
+    is_marked, stride = logits > math.log(MARKING_PROBABILITY / (1 - MARKING_PROBABILITY)), logits.shape[1] + 1
+    starts, stops = np.flatnonzero(np.diff(is_marked, prepend=False, append=False)).reshape(-1, 2).T
+    first_above, run_nos = np.searchsorted(stops, starts - stride), np.arange(len(starts))
+    n_above = np.searchsorted(starts, stops - stride, "right") - first_above
+    _, roots = local_stars(np.r_[run_nos, run_nos.repeat(n_above)], np.r_[run_nos, spans(first_above, n_above)])
+    groups = {}
+    for root, row, start, stop in zip(roots, *np.divmod(starts, stride), stops % stride):
+        group = groups.setdefault(root, {"det_no": len(groups), "peak": -math.inf, "runs": []})
+        group["peak"] = max(group["peak"], logits[row, start:stop].max())
+        group["runs"].append({"row": row, "start": start, "stop": stop})
+    return list(groups.values())
 
-def detect_plates(photos: DataFrame, detector: Network) -> DataFrame:
-    """Every patch of touching cells with a probability above a half: its box, mean ``score`` and ``outline``.
 
-    Small and faint patches are kept, with their ``n_cells``, for the jobs that apply thresholds.
+def _point(x: Column, y: Column) -> Column:
+    return F.struct(x.alias("x"), y.alias("y"))
+
+
+def _with_quad(plates: DataFrame) -> DataFrame:
+    """Replace ``points`` by a ``quad``: their extremes along both diagonals, the upper one on ties.
+
+    Where those are not strictly convex, the corners of the ``bbox`` stand in. ``corners`` is the same as lists.
     """
 
-    def marked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["file_path"], batch["content"]):
-                if (photo := decode_png(content.as_py())) is not None:
-                    logits = cell_features(detector, photo) @ detector.output[:, 0]
-                    rows, ends = np.diff(logits > 0, prepend=False, append=False).nonzero()
-                    lengths = ends[1::2] - ends[::2]
-                    sums = np.add.reduceat(1 / (1 + np.exp(-logits[logits > 0])), lengths.cumsum() - lengths)
-                    columns = [pa.repeat(path, len(sums)), rows[::2], ends[::2], ends[1::2], sums]
-                    yield pa.record_batch(columns, ["file_path", "row", "start", "stop", "probability_sum"])
-
-    ensure_checkpoint_dir(photos.sparkSession)
-    runs = (
-        photos.select("file_path", "content")
-        .mapInArrow(marked_runs, "file_path string, row bigint, start bigint, stop bigint, probability_sum double")
-        .withColumn("node", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    # Of two runs that overlap in adjacent rows, one starts above or below a cell of the other.
-    cells = runs.select("file_path", "row", F.explode(F.sequence("start", F.col("stop") - 1)).alias("start"), "node")
-    facing_rows = F.explode(F.array(F.col("row") - 1, F.col("row") + 1)).alias("row")
-    starts = runs.select("file_path", facing_rows, "start", F.col("node").alias("parent"))
-    patches = connected_components(cells.join(starts, ["file_path", "row", "start"]))
-
-    left, right = (F.col(end) * _CELL_SIDE for end in ("start", "stop"))
-    top, bottom = F.col("row") * _CELL_SIDE, (F.col("row") + 1) * _CELL_SIDE
-    corners = [
-        F.max(F.struct(reach.alias("reach"), x.alias("x"), y.alias("y"))).dropFields("reach")
-        for reach, x, y in (
-            (-left - top, left, top),
-            (right - top, right, top),
-            (right + bottom, right, bottom),
-            (bottom - left, left, bottom),
-        )
-    ]
-    n_cells = F.sum(F.col("stop") - F.col("start"))
-    members = runs.join(patches, "node", "left").withColumn("patch", F.coalesce("root", "node"))
-    found = members.groupBy("file_path", "patch").agg(
-        F.xxhash64("file_path", F.min(F.struct("row", "start"))).alias("det_id"),
-        F.min(left).cast("float").alias("x_min"),
-        F.min(top).cast("float").alias("y_min"),
-        F.max(right).cast("float").alias("x_max"),
-        F.max(bottom).cast("float").alias("y_max"),
-        F.lit(PLATE_LABEL).alias("label_no"),
-        F.round(F.sum("probability_sum") / n_cells, 9).alias("score"),
-        n_cells.alias("n_cells"),
-        F.array(*corners).alias("extremes"),
+    def extreme(x_sign: int, y_sign: int) -> Column:
+        def ranked(point: Column) -> Column:
+            return F.struct(x_sign * point["x"].cast("bigint") + y_sign * point["y"], point["y"], point.alias("point"))
+
+        return F.array_min(F.transform("points", ranked))["point"]
+
+    left, top, right, bottom = (F.greatest(F.col("bbox")[slot], F.lit(0)) for slot in range(4))
+    box = F.array(_point(left, top), _point(right, top), _point(right, bottom), _point(left, bottom))
+    return (
+        plates.withColumn("quad", F.array(extreme(1, 1), extreme(-1, 1), extreme(-1, -1), extreme(1, -1)))
+        .withColumn("quad", F.when(is_strictly_convex(F.col("quad")), F.col("quad")).otherwise(box))
+        .withColumn("corners", F.transform("quad", lambda corner: F.array(corner["x"], corner["y"])))
+        .drop("points")
     )
-    return found.join(_fitted_outlines(members, found), "patch").drop("patch", "extremes")
 
 
-def _fitted_outlines(runs: DataFrame, patches: DataFrame) -> DataFrame:
-    """Each patch's ``outline``: where the lines meet that are fitted to its border between its four ``extremes``.
+def detect_plates(photos: DataFrame, detector: Network, above: float = 0.0) -> DataFrame:
+    """The photos with their size, once for each group of marked cells whose ``score`` is above the given one.
 
-    The detector rounds corners off, so the extremes alone cut into the text. An extreme stays where the lines are
-    undefined or meet far from it.
+    The score is the group's highest probability. It also has its ``det_no`` among all the photo's groups, its ``bbox``
+    and its ``quad``. A photo without any keeps one row, with a null ``det_no``.
     """
-    x, y = ((F.col(name) + 0.5) * _CELL_SIDE for name in ("column", "row"))
-    scans = [
-        F.struct(F.lit(axis).alias("axis"), along.alias("along"), across.alias("across"))
-        for axis, along, across in (("x", x, y), ("y", y, x))
-    ]
-    borders = (
-        runs.select("patch", "row", F.explode(F.sequence("start", F.col("stop") - 1)).alias("column"))
-        .select("patch", F.inline(F.array(*scans)))
-        .groupBy("patch", "axis", "along")
-        .agg((F.min("across") - _BORDER_PIXELS).alias("low"), (F.max("across") + _BORDER_PIXELS).alias("high"))
-    )
-    along, extremes = F.col("along"), F.col("extremes")
 
-    def side(axis: str, border: str, first: int, last: int) -> tuple[Column, Column]:
-        is_on_it = (F.col("axis") == axis) & (extremes[first][axis] < along) & (along < extremes[last][axis])
-        return F.regr_slope(border, F.when(is_on_it, along)), F.regr_intercept(border, F.when(is_on_it, along))
+    @F.arrow_udf("array<struct<det_no: int, peak: double, runs: array<struct<row: int, start: int, stop: int>>>>")
+    def groups_in(contents: pa.Array) -> pa.Array:
+        decoded = (decode_png(content.as_py()) for content in contents)
+        run = pa.struct(dict.fromkeys(("row", "start", "stop"), pa.int32()))
+        groups = pa.list_(pa.struct({"det_no": pa.int32(), "peak": pa.float64(), "runs": pa.list_(run)}))
+        return pa.array(([] if p is None else _marked_groups(cell_logits(detector, p)) for p in decoded), groups)
+
+    def score(peak: Column) -> Column:
+        return 1 / (1 + F.exp(-peak))
+
+    def corner_points(run: Column) -> Column:
+        ends = [(end, run["row"] + down) for end in (run["start"], run["stop"]) for down in (0, 1)]
+        return F.array(*(_point(CELL_SIDE * x, CELL_SIDE * y) for x, y in ends))
+
+    return (
+        with_sizes(photos)
+        .withColumn("groups", groups_in("content"))
+        .select("*", F.inline_outer(F.filter("groups", lambda group: score(group["peak"]) > above)))
+        .withColumns({"score": score(F.col("peak")), "points": F.flatten(F.transform("runs", corner_points))})
+        .withColumn("bbox", bounding_box(F.col("points")))
+        .transform(_with_quad)
+        .drop("groups", "peak", "runs")
+    )
 
-    def corner(extreme: Column, level: tuple[Column, Column], upright: tuple[Column, Column]) -> Column:
-        x = F.round(F.try_divide(upright[0] * level[1] + upright[1], 1 - upright[0] * level[0]), 6)
-        y = F.round(level[0] * x + level[1], 6)
-        is_near = F.hypot(x - extreme["x"], y - extreme["y"]) <= _MAX_CORNER_SHIFT
-        return F.when(is_near, F.struct(x.alias("x"), y.alias("y"))).otherwise(extreme)
 
-    top, bottom = side("x", "low", 0, 1), side("x", "high", 3, 2)
-    left, right = side("y", "low", 0, 3), side("y", "high", 1, 2)
-    meetings = ((top, left), (top, right), (bottom, right), (bottom, left))
-    outline = F.array(*(corner(extremes[place], *sides) for place, sides in enumerate(meetings)))
-    fitted = borders.join(patches.select("patch", extremes), "patch").groupBy("patch", extremes)
-    return fitted.agg(outline.alias("outline")).drop("extremes")
+def recorded_plates(photos: DataFrame, marks: DataFrame) -> DataFrame:
+    """The same rows from each photo's newest sound record. An entry's own ``bbox`` counts, or else its outline's."""
+    newest_first = Window.partitionBy("file_path").orderBy(F.desc("mark_id"))
+    sound = parse_marks(marks, with_bbox=True).where(F.col("status") == "ok")
+    newest = sound.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
+    return (
+        with_sizes(photos)
+        .join(broadcast_if_small(newest.select("file_path", "plates"))[0], "file_path", "left")
+        .select(*photos.columns, "width", "height", F.inline_outer("plates"))
+        .withColumns({"det_no": F.col("plate_no"), "score": F.lit(1.0), "points": clip_negative("outline")})
+        .withColumn("bbox", F.coalesce("bbox", bounding_box(F.col("points"))))
+        .transform(_with_quad)
+        .drop("plate_no", "outline", "text")
+    )
 
 
-def plate_network_inference(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, weights_dir: str | None = None
-) -> DataFrame:
-    """Run the saved networks over all car photos, and write detections in the form that the plate jobs take.
+def crop_logits(reader: Network, edits: str) -> Column:
+    """The text network's scores by step for the crop that some edits make of a row's photo."""
+    return render("array<array<float>>", lambda crop: reader.logits(step_inputs(grey_values(crop))).tolist(), edits)
 
-    The checkpoints come from ``weights_dir``, such as a training run's folder, or from the data folder. Without a
-    usable detector there are no detections, and without a usable text network all logits are 0.
-    """
-    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/detections-{uuid4().hex}")
-    checkpoints = spark.read.schema(PLATE_WEIGHTS).parquet(f"{weights_dir or data_dir}/plate_weights.parquet")
-    files = spark.read.schema(PHOTO_FILES).parquet(f"{data_dir}/photo_files.parquet")
-    photos = spread_small_scan(files.where(F.col("file_path").startswith(CAR_FOLDER)), "file_path")
-    detector, reader = newest_network(checkpoints, "detector"), newest_network(checkpoints, "text")
 
-    found = detect_plates(photos, detector).checkpoint()
-    logits = render("array<array<float>>", lambda crop: (step_features(reader, crop) @ reader.output).tolist())
-    readings = (
-        plate_crops(with_sizes(photos).join(found.select("det_id", "file_path", "outline"), "file_path"))
-        .select("det_id", "kind", logits.alias("logits"))
-        .groupBy("det_id")
-        .pivot("kind", ["box", "quad"])
-        .agg(F.first("logits"))
-        .toDF("det_id", "logits_box", "logits_quad")
+def _read_both_crops(plates: DataFrame, reader: Network, run_dir: str) -> DataFrame:
+    """Replace the photos by the logits of both crops, checkpoint that, and list the unreadable photos."""
+    logits = {f"logits_{kind}": crop_logits(reader, f"{kind}_edits") for kind in ("box", "quad")}
+    bounds = [F.col("bbox")[slot].alias(name) for slot, name in enumerate(BOUNDS)]
+    ensure_checkpoint_dir(plates.sparkSession)
+    read = (
+        with_crop_edits(plates)
+        .withColumns({"readable": F.col("width").isNotNull(), **logits})
+        .select("file_path", "det_no", *bounds, "score", "corners", *logits, "readable")
+        .checkpoint()
     )
-    corners = F.transform("outline", lambda p: F.array(F.rint(p["x"]), F.rint(p["y"])).cast("array<int>"))
-    detections = found.withColumn("corners", corners).drop("outline").join(readings, "det_id")
-    detections.write.parquet(f"{run_dir}/plate_detections.parquet")
-    return spark.read.schema(detections.schema).parquet(f"{run_dir}/plate_detections.parquet")
+    read.where(~F.col("readable")).select("file_path").distinct().write.parquet(f"{run_dir}/unreadable_photos")
+    return read
 
 
-def ctc_posteriors(log_probabilities: np.ndarray, classes: list[int]) -> tuple[float, np.ndarray]:
-    """The log probability that the steps spell ``classes``, and each step's class probabilities given that they do.
+def _saved_networks(spark: SparkSession, weights_dir: str, above: float) -> tuple[Network, Network, float]:
+    """The detector, the text network and the score to exceed, which is out of reach unless both are usable."""
+    checkpoints = spark.read.schema(PLATE_WEIGHTS).parquet(f"{weights_dir}/plate_weights.parquet")
+    detector, reader = newest_network(checkpoints, "detector"), newest_network(checkpoints, "text")
+    return detector, reader, math.inf if None in (detector.model_id, reader.model_id) else above
 
-    This is the forward-backward algorithm of Graves et al. (2006), over the classes with blanks around each.
-    """
 
-    def paths_into(emitted: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        skip_cost = np.where(labels[2:] != labels[:-2], 0.0, -np.inf)
-        paths = np.full(emitted.shape, -np.inf)
-        paths[0, :2] = 0
-        for step in range(1, len(emitted)):
-            paths[step] = before = paths[step - 1] + emitted[step - 1]
-            paths[step, 1:] = np.logaddexp(paths[step, 1:], before[:-1])
-            paths[step, 2:] = np.logaddexp(paths[step, 2:], before[:-2] + skip_cost)
-        return paths
-
-    labels = np.zeros(2 * len(classes) + 1, int)
-    labels[1::2] = classes
-    emitted = log_probabilities[:, labels]
-    through = paths_into(emitted, labels) + emitted + np.flip(paths_into(np.flip(emitted), labels[::-1]))
-    total = np.logaddexp.reduce(through[0])
-    return total, np.exp(through - total) @ np.eye(log_probabilities.shape[1])[labels]
-
-
-# From a network and a row to its features, its summed loss, and the predicted and the target probabilities.
-_Fit = Callable[[Network, dict], tuple[np.ndarray, float, np.ndarray, np.ndarray]]
-
-
-def _detector_fit(detector: Network, row: dict) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
-    """The cross-entropy of all cells of a photo against the share of their pixels that its plates cover."""
-    photo = decode_png(row["content"])
-    mask = np.zeros((*photo.shape[:2], 1), np.uint8)
-    for run in row["runs"]:
-        mask[run["y"], run["x_from"] : run["x_to"]] = 1
-    features = cell_features(detector, photo).reshape(-1, len(detector.output))
-    logits, targets = features @ detector.output, block_means(mask, _CELL_SIDE).reshape(-1, 1)
-    softplus = np.logaddexp(0, logits)
-    return features, (softplus - targets * logits).sum(), np.exp(logits - softplus), targets
-
-
-def _reader_fit(reader: Network, row: dict) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
-    """The negative log probability of a crop's text."""
-    features = np.reshape(row["features"], (N_STEPS, -1))
-    logits = features @ reader.output
-    log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-    log_likelihood, targets = ctc_posteriors(log_probabilities, row["seq"])
-    return features, -log_likelihood, np.exp(log_probabilities), targets
-
-
-def fine_tune(rows: DataFrame, network: Network, fit: _Fit, epochs: int) -> tuple[Network, list[tuple]]:
-    """Refit the output layer on the 'train' rows. Returns the network with the lowest 'val' loss, and a log of epochs.
-
-    Epoch 0 measures the network as it is. Each epoch is one pass, in which Spark sums the losses, the gradient and the
-    curvature for a damped Newton step. A step that raises the training loss is taken back and shortened.
+def plate_network_inference(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, weights_dir: str | None = None
+) -> DataFrame:
+    """Run the saved networks over all car photos: every group of marked cells, with its box, corners and logits.
+
+    The checkpoints come from ``weights_dir``, such as a training run's folder, or from the data folder; there are no
+    detections unless both networks have a usable one. The run's folder lists the unreadable photos, and serves as
+    ``detections_dir`` for ``plate_reading``.
     """
-    n_features = len(network.output)
-
-    def sums_of(batch: pa.RecordBatch) -> np.ndarray:
-        losses, moments = np.zeros((2, 2)), np.zeros((n_features, n_features + network.output.shape[1]))
-        for row in batch.to_struct_array():
-            features, loss, predicted, targets = fit(network, row.as_py())
-            is_val = row["split_name"].as_py() == "val"
-            losses[int(is_val)] += loss, len(features)
-            if not is_val:
-                uncertainty = (predicted * (1 - predicted)).max(axis=1, keepdims=True)
-                moments += features.T @ np.hstack([uncertainty * features, predicted - targets])
-        return np.r_[losses.ravel(), moments.ravel()]
-
-    best, best_epoch, lowest_loss, accepted_loss, log = network, 0, math.inf, math.inf, []
-    for epoch_no in range(epochs + 1):
-        sums = sum_batches(rows, sums_of)
-        if sums is None or sums[1] == 0:
-            break
-        train_total, n_trained, val_total, n_validated = sums[:4].tolist()
-        train_loss, val_loss = train_total / n_trained, val_total / n_validated if n_validated else None
-        log.append((epoch_no, int(n_trained), train_loss, val_loss))
-        if (deciding_loss := train_loss if val_loss is None else val_loss) < lowest_loss:
-            best, best_epoch, lowest_loss = network, epoch_no, deciding_loss
-        if train_loss < accepted_loss:
-            curvature, gradient = np.hsplit(sums[4:].reshape(n_features, -1), [n_features])
-            accepted, accepted_loss = network.output, train_loss
-            step = np.linalg.solve(curvature + np.diag(_DAMPING * curvature.diagonal() + 1), gradient)
-        else:
-            step = step / 4
-        network = replace(network, output=accepted - step)
-    return best, [(*entry, entry[0] == best_epoch) for entry in log]
-
-
-def plate_network_training(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 3
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/detections-{uuid4().hex}")
+    detector, reader, above = _saved_networks(spark, weights_dir or data_dir, 0.0)
+    plates = detect_plates(load_photos(spark, data_dir, CAR_FOLDER), detector, above)
+    detections = _read_both_crops(plates, reader, run_dir).where(F.col("det_no").isNotNull()).drop("readable")
+
+    as_stored = {name: F.col(name).cast("float") for name in BOUNDS}
+    as_stored |= {"det_id": F.shiftright(F.xxhash64("file_path"), 1) + F.col("det_no"), "label_no": F.lit(PLATE_LABEL)}
+    detections.withColumns(as_stored).write.parquet(f"{run_dir}/plate_detections.parquet")
+    return detections
+
+
+def plate_photo_reading(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    photo_dir: str | None = None,
+    weights_dir: str | None = None,
+    alphabet_file: str | None = None,
+    marks_file: str | None = None,
 ) -> DataFrame:
-    """Fine-tune the detector and the text network on the annotated photos, split 80/20 by record, and save the best.
+    """From car photos to plate strings: detect the plates, crop each twice, and read them from left to right.
 
-    The text network learns from box crops and straightened crops alike. Plates whose text it cannot spell are listed
-    in 'texts_left_out'. The run's folder serves as ``weights_dir`` for the inference. Returns the losses of every
-    epoch, per cell and per step.
+    The photos are the stored ones or the files under ``photo_dir``. The confident detections are written to 'marks'
+    as JSON records, which can be corrected and given back as ``marks_file`` in place of the detector. The run's folder
+    also has the 'readings' and lists the unreadable photos, whose ``plates`` and ``n_plates`` are null.
     """
-    shared_dir = ensure_checkpoint_dir(spark)
-    run_dir = next_version(spark, out_dir or f"{shared_dir}/plate-training-{uuid4().hex}")
-    checkpoints = spark.read.schema(PLATE_WEIGHTS).parquet(f"{data_dir}/plate_weights.parquet")
-    marks = spark.read.schema(PLATE_MARKS).parquet(f"{data_dir}/plate_marks.parquet")
-    files = spark.read.schema(PHOTO_FILES).parquet(f"{data_dir}/photo_files.parquet")
-    photos = with_sizes(spread_small_scan(files.where(F.col("file_path").startswith(CAR_FOLDER)), "file_path"))
-    networks = {name: newest_network(checkpoints, name) for name in LAYER_SIZES}
-
-    # The number of partitions is given, or adaptive execution would merge rows that are small but costly to decode.
-    annotated = (
-        detector_targets(parse_marks(marks), photos, "content", "plates")
-        .withColumn("split_name", positional_split(marks, "mark_id"))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "mark_id")
-        .checkpoint()
-    )
-    plates = annotated.select("*", F.inline("plates")).withColumn("seq", encode_text("text", read_alphabet(spark)))
-    n_repeats = F.regexp_count("text", F.lit(r"(.)(?=\1)"))
-    reason = (
-        F.when(F.col("text").isNull(), "no_text")
-        .when(F.array_contains("seq", 0), "outside_alphabet")
-        .when(F.length("text") + n_repeats > N_STEPS, "too_long")
+    run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/photo-readings-{uuid4().hex}")
+    detector, reader, above = _saved_networks(spark, weights_dir or data_dir, CONFIDENT_SCORE)
+    photos, alphabet = load_photos(spark, data_dir, CAR_FOLDER, photo_dir), read_alphabet(spark, alphabet_file)
+    if marks_file:
+        plates = recorded_plates(photos, read_marks_files(spark, marks_file))
+    else:
+        plates = detect_plates(photos, detector, above)
+    read = _read_both_crops(plates, reader, run_dir)
+    readable = read.where("readable")
+
+    entry = F.struct(F.col("corners").alias("box"), F.array(*BOUNDS).alias("bbox")).alias("entry")
+    entries = F.sort_array(F.collect_list(F.when(F.col("det_no").isNotNull(), F.struct("det_no", entry))))["entry"]
+    records = readable.groupBy(F.col("file_path").alias("file")).agg(entries.alias("nums"))
+    write_json_arrays(records.select(F.to_json(F.struct("file", "nums"))), f"{run_dir}/marks")
+
+    names = {"file_name": name_from_test_folder("file_path"), "readable": F.col("plates").isNotNull()}
+    readings = photo_readings(readable.withColumnRenamed("det_no", "det_id"), alphabet, readable).withColumns(names)
+    readings.drop("readable").write.parquet(f"{run_dir}/readings")
+    return (
+        spark.read.schema(readings.drop("readable").schema)
+        .parquet(f"{run_dir}/readings")
+        .unionByName(read.where(~F.col("readable")).select("file_path").distinct(), allowMissingColumns=True)
+        .withColumns(names)
+        .select("file_path", *names, "plates", "n_plates")
     )
-    plates.select("mark_id", "plate_no", reason.alias("reason")).dropna().write.parquet(f"{run_dir}/texts_left_out")
-    features = render("array<double>", lambda crop: step_features(networks["text"], crop).ravel())
-    crops = plate_crops(plates.where(reason.isNull())).select("split_name", "seq", features.alias("features"))
-    examples = {
-        "detector": (annotated.select("split_name", "content", F.flatten("masks").alias("runs")), _detector_fit),
-        "text": (crops.checkpoint(), _reader_fit),
-    }
-
-    saved, log, last_id = [], [], checkpoints.agg(F.max("model_id")).first()[0] or 0
-    for model_id, (name, (rows, fit)) in enumerate(examples.items(), last_id + 1):
-        best, epoch_log = fine_tune(rows, networks[name], fit, epochs)
-        layers = (best.hidden[:-1].T, best.hidden[-1], best.output[:-1].T, best.output[-1])
-        saved.append((model_id, name, *(layer.ravel().tolist() for layer in layers)))
-        log += [(name, *entry) for entry in epoch_log]
-    spark.createDataFrame(saved, PLATE_WEIGHTS).coalesce(1).write.parquet(f"{run_dir}/plate_weights.parquet")
-    spark.createDataFrame(log, METRICS_SCHEMA).coalesce(1).write.parquet(f"{run_dir}/metrics")
-    return spark.read.schema(METRICS_SCHEMA).parquet(f"{run_dir}/metrics")

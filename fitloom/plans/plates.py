@@ -107,12 +107,22 @@ def crop_size(quad: Column) -> list[Column]:
     ]
 
 
-def _bounding_box(outline: Column) -> Column:
+def bounding_box(outline: Column) -> Column:
     """The array of lowest x, lowest y, highest x, highest y."""
     xs, ys = outline["x"], outline["y"]
     return F.array(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
 
 
+def is_strictly_convex(quad: Column) -> Column:
+    """Whether four corners without negative coordinates turn the same way, and by more than nothing, at each."""
+    xs, ys = ([quad[corner % N_CORNERS][axis].cast("bigint") for corner in range(N_CORNERS + 2)] for axis in "xy")
+    turns = [
+        (xs[i + 1] - xs[i]) * (ys[i + 2] - ys[i + 1]) - (ys[i + 1] - ys[i]) * (xs[i + 2] - xs[i + 1])
+        for i in range(N_CORNERS)
+    ]
+    return (F.least(*turns) > 0) | (F.greatest(*turns) < 0)
+
+
 def _edges(outline: Column) -> Column:
     """The edges in 64-bit coordinates, each running down from ``x, top`` to ``x + dx, bottom``."""
 
@@ -284,7 +294,7 @@ def ocr_dataset_build(
             "plate_no",
             "boxed",
             "file_path",
-            F.when(F.col("boxed"), _bounding_box(F.col("outline"))).otherwise(corner_coords).alias("coords"),
+            F.when(F.col("boxed"), bounding_box(F.col("outline"))).otherwise(corner_coords).alias("coords"),
             F.col("text").alias("plate_text"),
             "seq",
             F.array_size("seq").alias("seq_len"),
@@ -337,7 +347,7 @@ def detector_targets(records: DataFrame, images: DataFrame, *kept: str) -> DataF
             "width",
             "height",
             F.col("plates.plate_no").alias("plate_nos"),
-            F.transform("plates.outline", _bounding_box).alias("boxes"),
+            F.transform("plates.outline", bounding_box).alias("boxes"),
             F.array_repeat(F.lit(PLATE_LABEL), F.array_size("plates")).alias("labels"),
             F.transform(F.transform("plates.outline", _edges), _mask_runs).alias("masks"),
             *kept,
@@ -495,7 +505,7 @@ def points_in_plates(points: DataFrame, plates: DataFrame) -> DataFrame:
     extent, side, (fine, coarse, whole) = F.greatest(right - left, bottom - top), F.col("side"), _GRID_SIDES
     grid = F.when(extent < fine * _MAX_CELLS_ACROSS, fine).when(extent < coarse * _MAX_CELLS_ACROSS, coarse)
     filed = (
-        plates.withColumns({"box": _bounding_box(F.col("outline")), "edges": _edges(F.col("outline"))})
+        plates.withColumns({"box": bounding_box(F.col("outline")), "edges": _edges(F.col("outline"))})
         .withColumn("side", grid.otherwise(whole))
         .withColumn("cell_x", F.explode(F.sequence(F.floor(left / side), F.floor(right / side))))
         .withColumn("cell_y", F.explode(F.sequence(F.floor(top / side), F.floor(bottom / side))))
@@ -603,22 +613,31 @@ def photo_readings(detections: DataFrame, alphabet: str, photos: DataFrame | Non
     )
 
 
+def name_from_test_folder(path: str) -> Column:
+    """The path from its first 'test/' on, or all of it without one."""
+    return F.substr(path, F.greatest(F.instr(path, "test/"), F.lit(1)))
+
+
 def plate_reading(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, alphabet_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    alphabet_file: str | None = None,
+    detections_dir: str | None = None,
 ) -> DataFrame:
     """Read and write the plates of every detected or test photo, from left to right.
 
-    ``file_name`` is the path from its first 'test/' on, or all of it without one.
+    ``file_name`` is the path from its first 'test/' on, or all of it without one. The detections come from
+    ``detections_dir``, such as an inference run's folder, or from the data folder.
     """
     run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/readings-{uuid4().hex}")
-    detections = spark.read.schema(PLATE_DETECTIONS).parquet(f"{data_dir}/plate_detections.parquet")
+    detections = spark.read.schema(PLATE_DETECTIONS).parquet(f"{detections_dir or data_dir}/plate_detections.parquet")
     images = spark.read.schema(IMAGE_FILES).parquet(f"{data_dir}/image_files.parquet")
     test_photos = images.where(F.col("file_path").startswith(TEST_FOLDER) & (F.col("width") > 0))
     photos = detections.select("file_path").unionByName(test_photos.select("file_path"))
 
-    file_name = F.substr("file_path", F.greatest(F.instr("file_path", "test/"), F.lit(1)))
     readings = photo_readings(detections, read_alphabet(spark, alphabet_file), photos).select(
-        "file_path", file_name.alias("file_name"), "plates", "n_plates"
+        "file_path", name_from_test_folder("file_path").alias("file_name"), "plates", "n_plates"
     )
     readings.write.parquet(f"{run_dir}/readings")
     return spark.read.schema(readings.schema).parquet(f"{run_dir}/readings")

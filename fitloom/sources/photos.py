@@ -1,18 +1,48 @@
 """Photo files as tables of ``file_path`` and ``content``."""
 
+import re
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.pictures import png_scanlines
+from fitloom.operators.skew import spread_small_scan
+from fitloom.sources.schemas import PHOTO_FILES
 from fitloom.storage import matching_paths
 
+_STORE_PREFIX = r"^[^:/]+:(//[^/]*)?"
+
 
 def read_photos(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """Every file under ``folder``, named by ``prefix`` and its path relative to that folder."""
+    """Every file under ``folder``, named by ``prefix`` and its path relative to that folder.
+
+    Spark lists empty files but gives them no row. They are taken from its listing, so that they are reported as
+    unreadable like any other broken photo.
+    """
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    (root,) = matching_paths(spark, folder)
-    return files.select(F.concat(F.lit(prefix), F.substr("path", F.lit(len(root) + 2))).alias("file_path"), "content")
+    (root,), jvm = matching_paths(spark, folder), spark._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+
+    def name(uri: str) -> Column:
+        path = F.url_decode(F.replace(F.regexp_replace(uri, _STORE_PREFIX, ""), F.lit("+"), F.lit("%2B")))
+        relative = F.substr(path, F.lit(len(re.sub(_STORE_PREFIX, "", root)) + 2))
+        return F.concat(F.lit(prefix), relative).alias("file_path")
+
+    photos = files.select(name("_metadata.file_path"), "content")
+    if files.count() == uris.length():
+        return photos
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(listing.toDF(), spark).select(name("value"))
+    return photos.union(listed.join(photos, "file_path", "left_anti").withColumn("content", F.lit(b"")))
+
+
+def load_photos(spark: SparkSession, data_dir: str, prefix: str = "", photo_dir: str | None = None) -> DataFrame:
+    """The stored photos whose path starts with ``prefix``, or the files under ``photo_dir``, with that prefix."""
+    if photo_dir:
+        return read_photos(spark, photo_dir, prefix)
+    stored = spark.read.schema(PHOTO_FILES).parquet(f"{data_dir}/photo_files.parquet").select("file_path", "content")
+    return spread_small_scan(stored.where(F.col("file_path").startswith(prefix)), "file_path")
 
 
 def with_sizes(photos: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.functions.pictures import decode_png, encode_png
-from fitloom.plans import faces
-from fitloom.plans.landmarks import parse_annotations
+from fitloom.plans import face_models, faces
+from fitloom.plans.landmarks import parse_annotations, submit
+from tests import plain_pictures as plain
 from tests.support import rows_of, stored_rows
 
 
@@ -85,6 +86,74 @@ def test_raw_files_give_the_same_submission_as_the_tables(spark, sample, tmp_pat
     assert ("faces/test/images/notes.txt",) in rows_of(spark.read.parquet(f"{tmp_path}/out/*/unreadable_photos"))
 
 
-@pytest.mark.parametrize("job", [faces.landmark_transform_chain, faces.landmark_folder_submission])
+def test_sample_pictures_equal_those_of_plain_resampling(spark, sample):
+    files = {row["file_path"]: row["content"] for row in stored_rows(sample, "photo_files")}
+    rows = faces.landmark_transform_chain(spark, sample).collect()
+    for row in rows:
+        crop, _, _ = plain.face_crop(decode_png(files[f"faces/train/images/{row.file_name}"]))
+        y, x = np.mgrid[:128, :128]
+        source = (x - 64 - row.dx + 1j * (y - 64 - row.dy)) * np.exp(1j * np.radians(row.angle)) / row.zoom
+        picture = plain.sampled(crop, source.real + 64, source.imag + 64, 128)[:, :: -1 if row.flipped else 1]
+        np.testing.assert_allclose(row.block_means, plain.means_of_blocks(picture).ravel(), atol=0.6)
+    assert rows
+
+
+def test_augmentation_helps_on_moved_faces_and_both_models_beat_the_mean(spark, large_sample, tmp_path):
+    annotated = annotated_faces(spark, large_sample)
+    still = {no: points / span - margins for no, (points, span, margins) in annotated.items()}
+    rows = face_models.landmark_augmented_training(spark, large_sample, str(tmp_path)).collect()
+    validated, (cos, sin) = {row.line_no for row in rows}, np.cos(np.radians([8, 82]))
+    mean, errors = np.mean([points for no, points in still.items() if no not in validated], axis=0), {}
+    for row in rows:
+        truth = (still[row.line_no] - 64) @ [[cos, -sin], [sin, cos]] + (74, 54) if row.moved else still[row.line_no]
+        squares = [np.square(guess - truth).mean() for guess in (np.reshape(row.coords, (-1, 2)), mean)]
+        errors.setdefault((row.chain, row.moved), []).append(squares)
+    errors = {trial: np.mean(squares, axis=0) for trial, squares in errors.items()}
+
+    assert len(rows) == 4 * len(validated) and errors["affine", True][0] < errors["plain", True][0]
+    assert all(own <= of_mean / 4 for trial, (own, of_mean) in errors.items() if trial != ("plain", True))
+    reported = {row[:2]: row.error for row in spark.read.parquet(f"{tmp_path}/*/errors").collect()}
+    assert reported == pytest.approx({trial: own for trial, (own, _) in errors.items()})
+
+
+def test_scored_photos_equal_a_plain_scoring_and_make_a_submission(spark, sample, tmp_path):
+    photos = {row["file_path"]: decode_png(row["content"]) for row in stored_rows(sample, "photo_files")}
+    rows = rows_of(face_models.landmark_photo_scoring(spark, sample, str(tmp_path), batch_size=3))
+    assert [row[0] for row in rows] == sorted(p for p, photo in photos.items() if "faces/" in p and photo is not None)
+    for path, width, height, coords in rows:
+        crop, span, margins = plain.face_crop(photos[path])
+        inputs = (crop.transpose(2, 0, 1).ravel() / 255 - 0.5) / 0.5
+        outputs = np.reshape([64 + inputs[output::1942].sum() for output in range(1942)], (-1, 2))
+        assert (height, width) == photos[path].shape[:2]
+        np.testing.assert_allclose(coords, ((outputs + margins) * span).ravel(), atol=0.11 * span)
+    lines, saved = (spark.read.parquet(p) for p in (f"{sample}/landmark_lines.parquet", f"{tmp_path}/*/predictions"))
+    assert not submit(lines, saved, f"{tmp_path}/answers").isEmpty()
+
+
+def test_a_callers_model_scores_a_folder_with_unreadable_files(spark, tmp_path):
+    photo = np.zeros((256, 400, 3), np.uint8)
+    photo[100:102, 220:222, 1] = 255
+    (tmp_path / "photos").mkdir()
+    for name, content in (("dot.png", encode_png(photo)), ("notes.txt", b"not a photo"), ("я 1+%.png", b"")):
+        (tmp_path / "photos" / name).write_bytes(content)
+
+    def greenest_pixel():
+        return lambda crops: [[divmod(crop[1].argmax(), 128)[::-1]] for crop in crops]
+
+    scored = face_models.landmark_photo_scoring(spark, "", f"{tmp_path}/out", f"{tmp_path}/photos", greenest_pixel)
+    assert rows_of(scored) == [("faces/dot.png", 400, 256, [220, 100])]
+    unreadable = rows_of(spark.read.parquet(f"{tmp_path}/out/*/unreadable_photos"))
+    assert unreadable == [("faces/notes.txt",), ("faces/я 1+%.png",)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        faces.landmark_transform_chain,
+        faces.landmark_folder_submission,
+        face_models.landmark_augmented_training,
+        face_models.landmark_photo_scoring,
+    ],
+)
 def test_empty_tables(spark, empty, job):
     assert job(spark, empty).isEmpty()

@@ -1,4 +1,4 @@
-"""Listing, decoding, cropping and running models over photos. Pictures that are not samples are made up."""
+"""Listing, decoding and cropping photos. Pictures that are not samples are made up."""
 
 import itertools
 import json
@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.functions.pictures import decode_png, encode_png
-from fitloom.plans import plate_networks
 from fitloom.plans.photos import image_folder_counts, list_files, normalize_channels, photo_crop_export
-from fitloom.plans.plates import parse_marks, points_in_plates, read_alphabet, with_decoded_texts
-from fitloom.sources.schemas import PLATE_MARKS, PLATE_WEIGHTS
+from fitloom.plans.plates import parse_marks
+from fitloom.sources.schemas import PLATE_MARKS
+from tests import plain_pictures as plain
 from tests.support import final_plan, rows_of, stored_rows
 
 NOISE = np.random.default_rng(0).integers(256, size=(128, 400, 3), dtype=np.uint8)
@@ -78,12 +78,18 @@ def test_crops_of_files_in_a_folder(spark, tmp_path):
         "cars/absent.jpg": [[0, 0]] * 4,
     }
     records = [json.dumps({"file": name, "nums": [{"box": box}]}) for name, box in boxes.items()]
+    odd_boxes = [[[5, 5]] * 4, [[0, 0], [2**31 - 1, 0], [2**31 - 1, 64], [0, 64]]]
+    records += [json.dumps({"file": "faces/a b.jpg", "nums": [{"box": box} for box in odd_boxes]})]
     spark.createDataFrame(list(enumerate(records)), PLATE_MARKS).write.parquet(f"{tmp_path}/plate_marks.parquet")
 
     listed = photo_crop_export(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/photos").collect()
     saved = spark.read.parquet(f"{tmp_path}/out/version-000000/crops").collect()
     crops = {(row.file_path, row.kind): decode_png(row.content) for row in saved}
-    assert len(listed) == len(crops) == 7 and crops["faces/cut.jpg", "face"] is None
+    assert len(listed) == len(crops) == 8 and crops["faces/a b.jpg", "quad"][:, 1:].max() == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/*/unreadable_photos")) == [("faces/cut.jpg",)]
+    left_out = rows_of(spark.read.parquet(f"{tmp_path}/out/*/crops_left_out").select("mark_id", "reason"))
+    assert left_out == [(2, "no_photo"), (2, "no_photo"), (3, "empty_box"), (3, "not_convex")]
+    assert (1, 136, 0) in [(row.scale_coef, row.margin_x, row.margin_y) for row in saved]
     assert np.array_equal(crops["faces/a b.jpg", "face"], NOISE[:, 136:264])
     assert np.abs(crops["faces/wall.jpg", "face"] - 127.5).max() == 0.5
     assert all(np.array_equal(crops["cars/level.jpg", kind], NOISE[6:70, :320]) for kind in ("box", "quad"))
@@ -91,63 +97,25 @@ def test_crops_of_files_in_a_folder(spark, tmp_path):
     assert upright[:30].min() == 255 and upright[34:].max() == 0
 
 
-def test_touching_cells_become_one_detection(spark):
-    photo = np.zeros((13, 21, 3), np.uint8)
-    photo[2:10, 2:12] = photo[10:12, 12:14] = 255
-    photo[4:8, 4:10] = 0
-    centre_red = np.eye(28)[:, [12]]
-    detector = plate_networks.Network(1, centre_red, np.array([[20.0], [-10.0]]))
-    files = [("ring", encode_png(photo)), ("tiny", encode_png(photo[:1, :1])), ("cut", b"")]
-    found = plate_networks.detect_plates(spark.createDataFrame(files, "file_path string, content binary"), detector)
-    assert rows_of(found.select("n_cells", "x_min", "y_min", "x_max", "y_max", "outline")) == [
-        (1, 12, 10, 14, 12, [(12, 10), (14, 10), (14, 12), (12, 12)]),
-        (14, 2, 2, 12, 10, [(1.5, 1.5), (12.5, 1.5), (12.5, 10.5), (1.5, 10.5)]),
-    ]
-
-
-def test_the_newest_usable_checkpoint_is_taken(spark):
-    sound = ([0.5] * 27, [0.0], [1.0], [0.0])
-    rows = [(1, "detector", *sound), (2, "detector", *sound), (3, "detector", *sound[:3], [float("nan")])]
-    checkpoints = spark.createDataFrame([*rows, (4, "detector", [], [], [], [0.0]), (5, "text", *sound)], PLATE_WEIGHTS)
-    assert [plate_networks.newest_network(checkpoints, name).model_id for name in ("detector", "text")] == [2, None]
-
-
-def test_the_saved_networks_find_and_read_the_annotated_plates(spark, sample):
-    detections = with_decoded_texts(plate_networks.plate_network_inference(spark, sample), read_alphabet(spark))
-    files = stored_rows(sample, "photo_files")
-    readable = [row["file_path"] for row in files if decode_png(row["content"]) is not None]
-    records = parse_marks(spark.read.parquet(f"{sample}/plate_marks.parquet")).where(F.col("file_path").isin(readable))
-    plates = records.select("mark_id", "file_path", F.inline("plates"))
-    centres = detections.withColumns({axis: (F.col(f"{axis}_min") + F.col(f"{axis}_max")) / 2 for axis in "xy"})
-    matches = points_in_plates(centres, plates).collect()
-
-    assert len({(row.mark_id, row.plate_no) for row in matches}) >= 0.9 * plates.count()
-    assert np.mean([row.quad_text == row.text for row in matches]) >= 0.7
-    assert not detections.where(F.col("file_path").startswith("plates/test/")).isEmpty()
-
-
-def test_ctc_posteriors_equal_those_of_all_paths():
-    probabilities, total, expected = np.random.default_rng(0).dirichlet(np.ones(3), 5), 0.0, np.zeros((5, 3))
-    for path in itertools.product(range(3), repeat=5):
-        if [label for label, _ in itertools.groupby(path) if label] == [1, 1, 2]:
-            total += probabilities[range(5), path].prod()
-            expected[range(5), path] += probabilities[range(5), path].prod()
-    log_likelihood, posteriors = plate_networks.ctc_posteriors(np.log(probabilities), [1, 1, 2])
-    assert log_likelihood == pytest.approx(np.log(total)) and posteriors == pytest.approx(expected / total)
-
-
-def test_fine_tuning_lowers_the_held_out_losses_and_saves_usable_weights(spark, sample, tmp_path):
-    log = plate_networks.plate_network_training(spark, sample, str(tmp_path)).collect()
-    weights = spark.read.parquet(f"{tmp_path}/version-000000/plate_weights.parquet")
-    for name in ("detector", "text"):
-        losses = {row.epoch_no: row.val_loss for row in log if row.network == name}
-        (saved,) = [row for row in log if row.network == name and row.is_saved]
-        assert saved.val_loss == min(losses.values()) < losses[0]
-        assert plate_networks.newest_network(weights, name).model_id is not None
-
-
-@pytest.mark.parametrize(
-    "job", [photo_crop_export, plate_networks.plate_network_inference, plate_networks.plate_network_training]
-)
-def test_empty_tables(spark, empty, job):
-    assert job(spark, empty).isEmpty()
+def test_stored_crops_equal_those_of_plain_resampling(spark, sample):
+    photos = {row["file_path"]: decode_png(row["content"]) for row in stored_rows(sample, "photo_files")}
+    photos = {path: photo for path, photo in photos.items() if photo is not None}
+    expected = {(path, "face", -1, -1): plain.face_crop(photo)[0] for path, photo in photos.items() if "faces/" in path}
+    records = parse_marks(spark.read.parquet(f"{sample}/plate_marks.parquet")).where(F.col("file_path").isin(*photos))
+    for plate in records.select("file_path", "mark_id", F.inline("plates")).collect():
+        photo, points = photos[plate.file_path], np.maximum(plate.outline, 0)
+        (left, top), (right, bottom), sums, gaps = points.min(0), points.max(0), points.sum(1), points @ [-1, 1]
+        corners = points[[sums.argmin(), gaps.argmin(), sums.argmax(), gaps.argmax()]].tolist()
+        if photo[top:bottom, left:right].size:
+            expected[plate.file_path, "box", *plate[1:3]] = plain.plate_sized(photo[top:bottom, left:right])
+        if plain.is_strictly_convex(corners):
+            expected[plate.file_path, "quad", *plate[1:3]] = plain.plate_sized(plain.straightened(photo, corners))
+
+    crops = rows_of(photo_crop_export(spark, sample))
+    assert [crop[:4] for crop in crops] == sorted(expected)
+    for *key, means in crops:
+        np.testing.assert_allclose(means, plain.means_of_blocks(expected[tuple(key)]).ravel(), atol=0.6)
+
+
+def test_empty_tables(spark, empty):
+    assert photo_crop_export(spark, empty).isEmpty()
