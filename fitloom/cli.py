@@ -82,12 +82,13 @@ _OPTION_KINDS = {
 
 
 def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """The jobs over stored tables by name: the public functions that begin with ``(spark, data_dir)``."""
+    """The jobs over stored tables by name: the modules' own public functions that begin with ``(spark, data_dir)``."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 

@@ -19,12 +19,14 @@ from fitloom.plans.landmarks import (
     N_PIXEL_ENTRIES,
     N_POINTS,
     SEED,
+    TRAIN_FOLDER,
     BatchModel,
     affine_draws,
     predict_from_pixels,
     restored_points,
 )
 from fitloom.sources.photos import load_photos, with_sizes
+from fitloom.sources.schemas import LANDMARK_LINES
 from fitloom.storage import ensure_checkpoint_dir, next_version
 
 # The affine map under which validation faces are shown a second time.
@@ -66,7 +68,9 @@ def landmark_augmented_training(
     """
     shared_dir = ensure_checkpoint_dir(spark)
     run_dir = next_version(spark, out_dir or f"{shared_dir}/augmentation-{uuid4().hex}")
-    faces, moved, schedule = cropped_faces(spark, data_dir), F.col("moved"), replace(SAMPLE_SCHEDULE, epochs=epochs)
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    faces = cropped_faces(lines, load_photos(spark, data_dir, TRAIN_FOLDER))
+    moved, schedule = F.col("moved"), replace(SAMPLE_SCHEDULE, epochs=epochs)
     shown = (
         faces.where(F.col("split_name") == "val")
         .withColumn("moved", F.explode(F.lit([False, True])))

@@ -113,14 +113,13 @@ def normalize(samples: DataFrame) -> DataFrame:
     return samples.withColumn("content", picture).select("*", "content.*").drop("content", "edits")
 
 
-def cropped_faces(spark: SparkSession, data_dir: str) -> DataFrame:
+def cropped_faces(lines: DataFrame, photos: DataFrame) -> DataFrame:
     """The start of a chain: every annotated face with a readable photo, split 80/20 by line, scaled and cropped."""
-    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
     annotation_lines = lines.where((F.col("source_file") == ANNOTATIONS) & (F.col("line_no") > 0))
     return (
         parse_annotations(lines)
         .where(F.col("status") == "ok")
-        .join(with_sizes(load_photos(spark, data_dir, TRAIN_FOLDER)), "file_path")
+        .join(with_sizes(photos), "file_path")
         .where(F.col("width").isNotNull())
         .withColumn("split_name", positional_split(annotation_lines, "line_no"))
         .transform(scale)
@@ -151,8 +150,10 @@ def landmark_transform_chain(
     The draws are the same on every run. Returns the samples without their pixels.
     """
     run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/face-samples-{uuid4().hex}")
+    lines = spark.read.schema(LANDMARK_LINES).parquet(f"{data_dir}/landmark_lines.parquet")
+    faces = cropped_faces(lines, load_photos(spark, data_dir, TRAIN_FOLDER))
     draws = affine_draws(seed) | {"flipped": uniform_draw(seed, "flip") < 0.5}
-    return write_samples(cropped_faces(spark, data_dir), draws, f"{run_dir}/samples").drop("pixels")
+    return write_samples(faces, draws, f"{run_dir}/samples").drop("pixels")
 
 
 def landmark_folder_submission(

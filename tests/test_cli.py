@@ -20,7 +20,7 @@ def test_a_photo_job_reads_the_files_of_a_folder(spark, awkward, tmp_path):
     options = ["--photo-dir", f"{tmp_path}/photos", "--data-dir", awkward, "--result", f"{tmp_path}/result"]
     cli.main(["photo_crop_export", *options])
     (crop,) = spark.read.parquet(f"{tmp_path}/result").collect()
-    assert (crop.file_path, crop.kind, crop.width) == ("faces/train/images/a.jpg", "face", 128)
+    assert (crop.file_path, crop.kind, len(crop.block_means)) == ("faces/train/images/a.jpg", "face", 8 * 8 * 3)
 
 
 def test_help_describes_every_job(capsys):
