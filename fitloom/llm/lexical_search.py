@@ -47,6 +47,7 @@ _GUESSES_PER_RESULT = 3
 _ROWS_PER_TASK = 1 << 33
 # Lower-cases A to Z and turns every byte that is in no term into a space.
 _SPACED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
+_MASKED = bytes(byte if byte == 0x20 else ord("x") for byte in _SPACED)
 _INTS = pa.list_(pa.int32())
 _SEGMENT_SCHEMA = pa.schema(
     {
@@ -131,6 +132,11 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string"))
 
 
+def _term_counts(texts: pa.Array) -> pa.Array:
+    """Counting where terms begin in the bytes is many times faster than matching them with the pattern."""
+    return pa.array([(b" " + text.as_py()).translate(_MASKED).count(b" x") for text in texts], pa.int64())
+
+
 def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[list[tuple]]:
     """A task's documents that have a term, as row id, id and spaced terms, in runs of about ``segment_bytes``."""
     held, n_bytes = [], 0
@@ -160,8 +166,12 @@ def write_index(
     rank more than once. A text longer than a segment ends its segment and is never cut. Other columns are ignored, and
     an empty table gives an index in which nothing is found.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), _valid_text().alias("text")).dropna(subset="text")
-    lengths = texts.select(F.regexp_count("text", F.lit(TERM_PATTERN)).alias("length"))
+    texts = (
+        documents.where(F.col("text").isNotNull())
+        .select(F.monotonically_increasing_id(), F.col("doc_id").cast("bigint"), _valid_text().cast("binary"))
+        .toDF("row_id", "doc_id", "text")
+    )
+    lengths = texts.select(F.arrow_udf(_term_counts, "bigint")("text").alias("length"))
     n_documents, n_terms = lengths.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,8 +197,7 @@ def write_index(
             yield pa.record_batch(postings, _SEGMENT_SCHEMA)
             yield pa.RecordBatch.from_pylist([{"segment": segment, "doc_ids": doc_ids}], _SEGMENT_SCHEMA)
 
-    numbered = texts.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.col("text").cast("binary"))
-    numbered.mapInArrow(invert, from_arrow_schema(_SEGMENT_SCHEMA)).write.parquet(f"{path}/segments")
+    texts.mapInArrow(invert, from_arrow_schema(_SEGMENT_SCHEMA)).write.parquet(f"{path}/segments")
     return read_index(documents.sparkSession, path)
 
 
