@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import to_lists, to_matrix
@@ -218,16 +218,18 @@ def near_duplicate_vectors(
     else:
         found = nodes.select("node", F.col("node").alias("parent"), F.col("copies").alias("n_links"))
 
+    # A huge component is named in parts, so that neither a part nor their number grows beyond the root of its size.
+    n_salts = 1 + math.isqrt((n_nodes or 0) // 4)
     members = checkpoint_iteration(
         nodes.select("node", "first_id")
         .join(connected_components(found), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
+        .withColumns({"root": F.coalesce("root", "node"), "salt": F.pmod(F.xxhash64("node"), F.lit(n_salts))})
     )
-    # Dealt anew so that adaptive execution can split the join for a huge component.
-    names = members.groupBy("root").agg(F.min("first_id").alias("smallest_id")).repartition(F.xxhash64("root"))
+    smallest_id = F.min(F.min("first_id")).over(Window.partitionBy("root")).alias("smallest_id")
+    names = members.groupBy("root", "salt").agg(smallest_id)
     outcomes = (
         nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(members.join(names, "root"), "node")
+        .join(members.join(names, ["root", "salt"]), "node")
         .select("label", "vector", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"), "smallest_id")
     )
     component_id = F.coalesce("smallest_id", "vec_id")
