@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import all_finite, to_matrix
 from fitloom.operators.components import checkpoint_iteration
+from fitloom.operators.skew import broadcast_if_small
 
 DEGREE = 48
 BEAM_WIDTH = 128
@@ -179,8 +180,8 @@ def build_graph(embeddings: DataFrame, degree: int = DEGREE, max_passes: int = M
 def _step(graph: NeighbourGraph, walks: DataFrame, reached: DataFrame, k: int, beam_width: int) -> DataFrame:
     """Score the ``links`` that each query ``reached``, and give it its new ``beam`` and the ``frontier`` to follow.
 
-    Requests go to the block that holds the vectors. Queries are dealt into lanes, each with its own copy of the
-    blocks, so that a task's requests are bounded even if every query asks for the same hub.
+    Requests go to the block that holds the vectors. Where the queries could overload a task, the requests are counted:
+    a block is then copied once per task's worth of them, and one that nobody asks for stays where it is.
     """
     width, n_blocks = graph.width, graph.n_blocks
 
@@ -197,7 +198,6 @@ def _step(graph: NeighbourGraph, walks: DataFrame, reached: DataFrame, k: int, b
         )
 
     request_bytes = 8 * (width + beam_width * 2 * graph.degree / n_blocks)
-    n_lanes = 1 + int(walks.count() * request_bytes / _REQUEST_BYTES_PER_TASK)
     block = F.pmod(F.xxhash64("node"), F.lit(n_blocks)).alias("block")
     ceiling = F.coalesce(F.get("beam.distance", beam_width - 1), F.lit(math.inf))
     askers = walks.select("query_id", "vector", F.col("beam.node").alias("known"), ceiling.alias("ceiling"))
@@ -208,10 +208,15 @@ def _step(graph: NeighbourGraph, walks: DataFrame, reached: DataFrame, k: int, b
         .agg(F.collect_list("node").alias("nodes"))
         .join(askers, "query_id")
         .select("block", "query_id", "vector", "ceiling", F.array_except("nodes", "known").alias("wanted"))
-        .withColumn("lane", F.pmod(F.xxhash64("query_id"), F.lit(n_lanes)).cast("int"))
     )
-    lanes = F.sequence(F.lit(0), F.lit(n_lanes - 1))
-    blocks = graph.nodes.select(block, "node", "vector", F.explode(lanes).alias("lane"))
+    blocks, n_lanes = graph.nodes.select(block, "node", "vector"), F.lit(1)
+    if walks.count() * request_bytes >= _REQUEST_BYTES_PER_TASK:
+        requests, n_lanes = checkpoint_iteration(requests), F.col("n_lanes").cast("int")
+        load = F.ceil(F.sum(8 * (width + F.array_size("wanted"))) / _REQUEST_BYTES_PER_TASK)
+        loads, _ = broadcast_if_small(requests.groupBy("block").agg(load).toDF("block", "n_lanes"))
+        requests, blocks = (side.join(loads.toDF(*loads.columns), "block") for side in (requests, blocks))
+    requests = requests.withColumn("lane", F.pmod(F.xxhash64("query_id"), n_lanes).cast("int"))
+    blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
     found = (
         requests.groupBy("block", "lane")
         .cogroup(blocks.groupBy("block", "lane"))
