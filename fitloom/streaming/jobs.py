@@ -162,13 +162,14 @@ def stream_replay_buffer(
         agents = arrived.select("agent_id").distinct()
         touched = stored.buckets_of(agents)
         held = buffers.read(batch_id, touched).join(agents, "agent_id", "left_semi")
+        by_agent = newest_first.partitionBy("agent_id")
+        same_step = by_agent.rangeBetween(Window.currentRow, Window.currentRow)
         ranked = (
-            arrived.distinct()
-            .join(held.select(*step_keys, F.lit(True).alias("is_held")), step_keys, "full")
-            .transform(latest, "agent_id", F.pmod(F.xxhash64("step_id"), _N_SALTS))
-            .transform(latest, "agent_id")
+            latest(arrived.distinct(), "agent_id", F.pmod(F.xxhash64("step_id"), _N_SALTS))
+            .unionByName(held.select(*step_keys, F.lit(True).alias("is_held")), allowMissingColumns=True)
+            .withColumns({"age": F.dense_rank().over(by_agent) - 1, "is_new": F.count("is_held").over(same_step) == 0})
         )
-        is_new, is_oldest = F.col("is_held").isNull(), F.col("age") == capacity - 1
+        is_new, is_oldest = F.col("is_new") & (F.col("age") < capacity), F.col("age") == capacity - 1
         changes = ranked.where(is_new | is_oldest).persist()
         buffers.append(changes.where(is_new).select(*arrived.columns), changes.where(is_oldest), batch_id, touched)
         changes.unpersist()
