@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+import xxhash
 
 from fitloom.llm import pieces
 
@@ -21,6 +22,14 @@ def prose(seed: int, n_words: int) -> str:
     return text.strip()
 
 
+def spark_hash(*fields: str | bytes) -> int:
+    """Spark's xxhash64 of some fields, numbers being given as their little-endian bytes."""
+    state = 42
+    for field in fields:
+        state = xxhash.xxh64_intdigest(field.encode() if isinstance(field, str) else field, state)
+    return state - (state >> 63 << 64)
+
+
 @pytest.fixture(scope="session")
 def odd_rows() -> list[tuple]:
     """Documents with nulls in every column, empty and very long texts, ties, and a repeated row."""

@@ -1,10 +1,15 @@
 """The licence scan on wordings that it was not trained on. All documents here are made up."""
 
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import licences
-from tests.llm.conftest import prose
+from tests.llm.conftest import prose, spark_hash
 from tests.support import final_plan, stored_rows
 
 UNSEEN = {
@@ -66,6 +71,33 @@ def test_dual_licences_short_tags_and_denials_under_one_id(spark, classifier):
     assert len(scanned) == len(expected) and found == {text: named for text, named in expected.items() if named}
 
 
+def test_probabilities_and_similarities_equal_those_of_a_plain_scorer(spark, classifier):
+    weights, templates = dict(classifier.weights.collect()), defaultdict(list)
+    for template in classifier.templates.collect():
+        templates[template.family].append(set(template.features))
+    n_families = Counter(feature for wordings in templates.values() for feature in set.union(*wordings))
+    shared = {feature for feature, n in n_families.items() if n > len(classifier.classes) // 2}
+
+    def findings(text: str) -> dict:
+        words = re.findall("[a-z0-9]+", text.lower().replace("licence", "license"))
+        held = {*map(spark_hash, words), *(spark_hash(*pair) for pair in pairwise(words))} & weights.keys()
+        rest, found = set(held), {}
+        while rest:
+            odds = np.exp(np.sum([classifier.intercepts, *map(weights.get, rest)], axis=0))
+            family = classifier.classes[odds.argmax()]
+            if not (explained := rest & set().union(*templates[family]) - shared):
+                break
+            similarity = max(len(held & wording) / len(wording) for wording in templates[family])
+            found[family], rest = pytest.approx((odds.max() / odds.sum(), similarity)), rest - explained
+        return found
+
+    texts = [line.replace("\n", " ") for line in UNSEEN]
+    texts += [f"{first} {second}" for first, second in pairwise(texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in licences.scan_licences(docs, classifier).collect():
+        assert {one.family: (one.probability, one.similarity) for one in row.findings} == findings(texts[row.doc_id])
+
+
 def test_all_statements_in_other_documents_are_found_and_nothing_else(spark, large_sample, classifier):
     expected = {
         row["doc_id"]: sorted(family for mark, family in SAMPLE_MARKS.items() if mark.lower() in row["text"].lower())

@@ -2,13 +2,15 @@
 
 import itertools
 import math
+import struct
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import mixing
-from tests.support import assert_matches_sql, rows_of
+from tests.llm.conftest import spark_hash
+from tests.support import assert_matches_sql, rows_of, stored_rows
 
 SOURCED = "doc_id bigint, source string, text string"
 
@@ -51,6 +53,19 @@ def test_sample_mix_meets_its_targets_whatever_the_partitioning(spark, sample, r
     assert sorted(mixing.document_mix(spark, sample, seed=1).collect()) != sorted(rows)
 
 
+def test_copies_are_the_whole_numbers_that_a_plain_running_sum_crosses(spark, sample):
+    seed, sources, expected = struct.pack("<i", mixing.SEED), defaultdict(list), {}
+    for row in stored_rows(sample, "documents"):
+        keys = (struct.pack("<q", key) for key in (row["doc_id"], spark_hash(row["source"], row["text"])))
+        sources[row["source"]].append((len(row["text"].encode().split()), spark_hash(seed, *keys), row["doc_id"]))
+    sizes = {source: sum(size for size, _, _ in members) for source, members in sources.items()}
+    for source, target in reshared_targets(sizes).items():
+        rate, offset = target / sizes[source], spark_hash(seed, source) % mixing._ONE_COPY / mixing._ONE_COPY
+        for place, (_, _, doc_id) in enumerate(sorted(sources[source])):
+            expected[doc_id] = math.floor(offset + (place + 1) * rate) - math.floor(offset + place * rate)
+    assert dict(mixing.document_mix(spark, sample).select("doc_id", "copies").collect()) == expected
+
+
 def test_named_weights_by_hand(spark):
     rows = [(i, "big", "a b c d e") for i in range(16)] + [(20, "small", "a b c d e"), (21, "unnamed", "a " * 15)]
     mixed = mixing.mix(spark.createDataFrame(rows, SOURCED), {"big": 1, "small": 1}, budget=0.5)
