@@ -30,7 +30,7 @@ _MULTIPLIER, _INCREMENT, _MODULUS = 25214903917, 11, 1 << 48
 
 
 def drawn_entries(draw_nos: np.ndarray, seed: int) -> np.ndarray:
-    """Any of a seed's draws, uniform in [-1, 1). The generator jumps to each in as many steps as its number has bits."""
+    """Any of a seed's draws, uniform in [-1, 1). The generator jumps to each in one step per bit of its number."""
     n_steps, multiplier, increment = 2 * draw_nos.astype(np.uint64) + 1, _MULTIPLIER, _INCREMENT
     high = np.full(draw_nos.shape, (seed ^ _MULTIPLIER) % _MODULUS, np.uint64)
     while n_steps.any():
