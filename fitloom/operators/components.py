@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.operators.skew import broadcast_if_small
 from fitloom.storage import ensure_checkpoint_dir
 
 LINK_SCHEMA = "node bigint, parent bigint"
 _LINKS_IN_MEMORY = 1 << 20
+_PARENTS_PER_SALT = 64
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,12 +46,25 @@ def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes, nodes[root]
 
 
+def deal_links(links: DataFrame) -> DataFrame:
+    """The distinct links, partitioned and sorted by ``node``. Those of a node with many parents are spread by a salt.
+
+    Each part of such a hub keeps one parent when it is merged, so a billion parents come down to one in five passes.
+    """
+    links = checkpoint_iteration(links.distinct())
+    n_salts = F.ceil(F.count("*") / _PARENTS_PER_SALT).alias("n_salts")
+    hubs, _ = broadcast_if_small(links.groupBy("node").agg(n_salts).where(F.col("n_salts") > 1))
+    salted = links.join(hubs, "node", "left").withColumn("salt", F.pmod(F.xxhash64("parent"), "n_salts"))
+    return salted.repartition("node", "salt").select("node", "parent").sortWithinPartitions("node")
+
+
 def connected_components(links: DataFrame, links_in_memory: int = _LINKS_IN_MEMORY) -> DataFrame:
     """From links between ``node`` and ``parent``, give each ``node`` the smallest node that it reaches, as ``root``.
 
     The smallest node of a component has no row. Each pass merges the parents of a node with a union-find in its task,
     then lets every link jump to its grandparent, so that a path of n nodes takes about log n passes. No task gathers
-    a component: links are dealt by their larger end, and the join on parents is one that adaptive execution splits.
+    a component or a hub: links are dealt by their larger end and a salt, and the join on parents is one that adaptive
+    execution splits.
     """
 
     def merge_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,9 +87,7 @@ def connected_components(links: DataFrame, links_in_memory: int = _LINKS_IN_MEMO
         F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
     )
     while True:
-        links = checkpoint_iteration(
-            links.repartition("node").sortWithinPartitions("node").mapInArrow(merge_parents, LINK_SCHEMA)
-        )
+        links = checkpoint_iteration(deal_links(links).mapInArrow(merge_parents, LINK_SCHEMA))
         unsettled = (
             links.unpivot([], ["node", "parent"], "end", "id")
             .groupBy("id")

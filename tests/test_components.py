@@ -3,7 +3,9 @@
 import itertools
 import random
 
-from fitloom.operators.components import LINK_SCHEMA, connected_components
+from pyspark.sql import functions as F
+
+from fitloom.operators.components import LINK_SCHEMA, connected_components, deal_links
 from tests.brute_force import smallest_reachable
 
 
@@ -14,3 +16,11 @@ def test_long_paths_and_stars_become_components(spark, many_partitions):
     expected = smallest_reachable(set(itertools.chain(*pairs)), pairs)
     found = connected_components(edges, links_in_memory=100).collect()
     assert sorted(map(tuple, found)) == sorted((node, root) for node, root in expected.items() if node != root)
+
+
+def test_a_hub_with_the_largest_id_is_spread_over_tasks_and_stays_one_component(spark, many_partitions):
+    spokes = spark.range(20_000).select(F.lit(10**10).alias("node"), (F.col("id") % 10_000).alias("parent"))
+    per_task = dict(deal_links(spokes).select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
+    assert sum(per_task.values()) == 10_000 and max(per_task.values()) < 4000
+    roots = dict(connected_components(spokes).collect())
+    assert roots == dict.fromkeys([*range(1, 10_000), 10**10], 0)
