@@ -12,7 +12,7 @@ number of sources. Draws are hashes of the seed, and the sums are integers, so r
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.ordering import running_sums
@@ -69,6 +69,7 @@ def plan_mix(
     budget: float = BUDGET,
     max_repeats: float = MAX_REPEATS,
     seed: int = SEED,
+    variant: Column | None = None,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``content_hash``, ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
@@ -76,14 +77,17 @@ def plan_mix(
     code point order. The null source is a source like any other, and comes last. ``budget`` is a multiple of all words
     and ``max_repeats`` of a source's. Null and empty texts have size 0 and are drawn like the rest, but a source
     without words yields nothing. Repeated rows count separately, documents of equal size are lined up at random, and
-    columns other than ``doc_id``, ``source`` and ``text`` are ignored.
+    columns other than ``doc_id``, ``source`` and ``text`` are ignored. A ``variant`` orders the rows that are equal in
+    those three, and is returned under that name.
     """
     amounts = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not amounts or min(budget, max_repeats, *amounts) < 0:
         raise ValueError("weights must be given, and no weight, budget or limit may be negative")
     ensure_checkpoint_dir(docs.sparkSession)
+    tie_break = [] if variant is None else ["variant"]
     sized = docs.select(
         "doc_id",
+        *(variant.alias(name) for name in tie_break),
         F.xxhash64("source", "text").alias("content_hash"),
         F.col("source").cast("string"),
         F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint").alias("size"),
@@ -99,12 +103,12 @@ def plan_mix(
     )
     lined_up = sized.select("*", source_key, F.xxhash64(F.lit(seed), "doc_id", "content_hash").alias("draw"))
     lined_up = lined_up.join(targets, "source_key")
-    summed = running_sums(lined_up, ["source"], ["size", "draw"], {"sum": F.col("expected")})
+    summed = running_sums(lined_up, ["source"], ["size", "draw", *tie_break], {"sum": F.col("expected")})
 
     end = F.col("sum") + F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_ONE_COPY))
     start, shift = end - F.col("expected"), _ONE_COPY.bit_length() - 1
     copies = F.shiftright(end, shift) - F.shiftright(start, shift)
-    return summed.select("doc_id", "content_hash", "size", "source_size", "target", copies.alias("copies"))
+    return summed.select("doc_id", "content_hash", *tie_break, "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix(
@@ -116,18 +120,22 @@ def mix(
 ) -> DataFrame:
     """Each row, with all its columns and its own id, as often as ``plan_mix`` says.
 
-    Texts are joined with the plan before they are multiplied. The copies of rows that repeat id, source and text are
-    all made from one of them, in portions that are spread over the tasks, so a row may be repeated any number of times.
+    Texts are joined with the plan before they are multiplied. Rows that share id, source and text but differ in
+    another column are drawn one by one. The copies of rows that are equal throughout are all made from one of them, in
+    portions that are spread over the tasks, so a row may be repeated any number of times.
     """
     copies, is_repeated = F.col("copies"), F.col("n_rows") > 1
+    # Maps cannot be hashed as such. The printed row keeps microseconds, and its JSON tells null from "null".
+    metadata = F.struct("*").dropFields("text")
+    variant = F.xxhash64(metadata.cast("string"), F.to_json(metadata))
     wanted = (
-        plan_mix(docs, weights, budget, max_repeats, seed)
-        .groupBy(F.struct("doc_id", "content_hash").alias("key"))
+        plan_mix(docs, weights, budget, max_repeats, seed, variant)
+        .groupBy(F.struct("doc_id", "content_hash", "variant").alias("key"))
         .agg(F.sum(copies).alias("copies"), F.count("*").alias("n_rows"))
         .where(copies > 0)
         .checkpoint()
     )
-    key = F.struct("doc_id", F.xxhash64("source", "text").alias("content_hash"))
+    key = F.struct("doc_id", F.xxhash64("source", "text").alias("content_hash"), variant.alias("variant"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("document"))
     single = rows.join(wanted.where(~is_repeated), "key").select("document", copies)
 

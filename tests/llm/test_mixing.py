@@ -96,3 +96,9 @@ def test_the_copies_of_a_much_repeated_row_are_spread_over_tasks(spark, many_par
     mixed = mixing.mix(docs.withColumn("tags", F.create_map(F.lit("kind"), F.lit("mine"))))
     per_task = mixed.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
     assert sum(n_rows for _, n_rows in per_task) == 30_000 and max(n_rows for _, n_rows in per_task) < 15_000
+
+
+def test_rows_that_differ_only_in_another_column_keep_their_own_values(spark, many_partitions):
+    rows = [(1, "web", "two words", variant) for variant in (None, "null", "a", "b", "b")]
+    mixed = mixing.mix(spark.createDataFrame(rows, f"{SOURCED}, variant string"), budget=2)
+    assert Counter(map(tuple, mixed.collect())) == Counter(rows * 2)
