@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import sum_batches, to_lists, to_matrix
-from fitloom.operators.skew import spread_small_scan
+from fitloom.operators.skew import broadcast_if_small, spread_small_scan
 from fitloom.storage import ensure_checkpoint_dir
 
 LENGTHS = ("characters", "word_length")
@@ -39,6 +39,7 @@ SHARES = (
 )
 N_STATISTICS = len(LENGTHS) + len(SHARES)
 SHRINKAGE = 0.1
+MAX_EXAMPLES = 100_000
 _SENTENCE_MARKS = ".,;:?'\"()-’“”、。"
 _SENTENCE_ENDS = tuple(".?!\"”。")
 _CAPITAL, _DIGIT, _SENTENCE_MARK, _SYMBOL, _OTHER = range(5)
@@ -151,6 +152,19 @@ def fit_discriminant(examples: DataFrame, shrinkage: float = SHRINKAGE) -> Quadr
     return discriminant_from_moments(np.zeros(shape) if moments is None else moments.reshape(shape), shrinkage)
 
 
+def fit_on_labelled_texts(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, shrinkage: float = SHRINKAGE
+) -> QuadraticDiscriminant:
+    """Fit on the texts of at most ``max_examples`` labels, drawn by a hash of ``doc_id``. No other text is measured.
+
+    Labels without an id, or whose ``quality`` is neither 0 nor 1, are not drawn. With the default bound the labels
+    travel to the texts, so no text is shuffled however large the corpus is.
+    """
+    usable = labels.select("doc_id", "quality").where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
+    drawn, _ = broadcast_if_small(usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_examples))
+    return fit_discriminant(with_statistics(docs.select("doc_id", "text").join(drawn, "doc_id")), shrinkage)
+
+
 def discriminant_from_moments(moments: np.ndarray, shrinkage: float) -> QuadraticDiscriminant:
     """The model for each class's sum of outer products of (1, statistics)."""
     counts = moments[:, 0, 0]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import quality
-from tests.llm.conftest import prose
+from tests.llm.conftest import prose, spark_hash
 from tests.support import rows_of, stored_rows
 
 EXAMPLES = "text_statistics array<double>, quality int"
@@ -94,3 +94,18 @@ def test_too_few_examples_give_the_prior(spark, labels, score):
 
 def test_empty_table(no_documents, model):
     assert quality.drop_low_quality(no_documents, model).collect() == []
+
+
+@pytest.mark.parametrize("max_examples", [12, 1000])
+def test_fitting_on_drawn_labels_equals_plain_moments(spark, odd_documents, odd_rows, max_examples):
+    known = {doc_id: doc_id % 2 for doc_id in range(1, 35)}
+    labels = spark.createDataFrame([*known.items(), (None, 1), (36, None), (37, 2)], "doc_id bigint, quality int")
+    drawn = sorted(known, key=lambda doc_id: spark_hash(doc_id.to_bytes(8, "little")))[:max_examples]
+    moments = np.zeros((2, quality.N_STATISTICS + 1, quality.N_STATISTICS + 1))
+    for doc_id, text, *_ in odd_rows:
+        if doc_id in drawn:
+            row = np.r_[1, quality.text_statistics(text or "", quality._character_kinds())]
+            moments[known[doc_id]] += np.outer(row, row)
+    expected = quality.discriminant_from_moments(moments, quality.SHRINKAGE)
+    model = quality.fit_on_labelled_texts(odd_documents.withColumn("quality", F.lit("mine")), labels, max_examples)
+    assert model.means == pytest.approx(expected.means) and model.log_weights == pytest.approx(expected.log_weights)
