@@ -23,12 +23,12 @@ def _model_path() -> str:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the stored documents whose labels are not held out, and drop what the model rejects.
 
-    Every row is judged by its whole text alone, a null text as an empty one, whatever its id and other columns.
+    At most ``quality.MAX_EXAMPLES`` labels are learned from. Every row is judged by its whole text alone, a null text
+    as an empty one, whatever its id and other columns.
     """
-    stored = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    described = quality.with_statistics(stored.where(~quality.is_held_out(F.col("doc_id"))))
-    return quality.drop_low_quality(docs, quality.fit_discriminant(described.join(labels, "doc_id")))
+    stored = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~quality.is_held_out(F.col("doc_id")))
+    return quality.drop_low_quality(docs, quality.fit_on_labelled_texts(stored, labels))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
