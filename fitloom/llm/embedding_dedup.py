@@ -8,6 +8,10 @@ cosine. With r the distance between unit vectors at the threshold, two bounds se
   probes every list whose border is that near.
 - A table distance is off by at most the member's coding error, which is stored with its code and allowed for.
 
+In many dimensions nearly every border is that near, though few links head straight across one. For a ``recall`` below 1
+the true links of a bounded sample are first found by brute force against all vectors, and probes reach only as far as
+those links require. What is linked is still checked exactly.
+
 The quantiser is fitted on a bounded sample and only steers the cost. Equal vectors are compared as one, crowded lists
 are cut into tiles, and a tile returns link counts and a spanning forest instead of pairs.
 """
@@ -19,10 +23,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import to_lists, to_matrix
+from fitloom.functions.arrays import sum_batches, to_lists, to_matrix
 from fitloom.llm.neighbours import with_vectors
 from fitloom.operators.components import checkpoint_iteration, connected_components, local_stars
 from fitloom.operators.skew import with_tiles
@@ -31,6 +35,8 @@ THRESHOLD = 0.98
 MAX_SAMPLE_ROWS = 500_000
 MAX_SAMPLE_BYTES = 256 << 20
 SUBSPACE_WIDTH = 8
+RECALL_SAMPLE_ROWS = 4096
+_REACH_STEPS = 64
 _CODEWORDS = 256
 _MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LIST = 16_384, 16
 _MIN_TILE_ROWS, _MAX_TILE_NUMBERS = 1024, 1 << 22
@@ -98,13 +104,18 @@ class ProductQuantiser:
         subspaces = [slice(start, start + SUBSPACE_WIDTH) for start in range(0, directions.shape[1], SUBSPACE_WIDTH)]
         return cls(centroids, subspaces, [_k_means(residuals[:, subspace], _CODEWORDS) for subspace in subspaces])
 
+    def probe_radii(self, directions: np.ndarray, home: np.ndarray, lists: np.ndarray | slice) -> np.ndarray:
+        """The smallest radius at which each direction (rows), filed under ``home``, probes each of ``lists``."""
+        own, others = self.centroids[home], self.centroids[lists]
+        # The border to another list is (d² - d²_home) / (2 × the distance between the centroids) away.
+        excess = _squared_distances(directions, others) - np.square(directions - own).sum(axis=1, keepdims=True)
+        between = np.sqrt(np.maximum(_squared_distances(own, others), np.finfo(float).tiny))
+        return np.maximum(excess - _SLACK, 0) / between
+
     def encode(self, directions: np.ndarray, radius: float) -> dict[str, pa.Array]:
         """Each direction's ``home`` list, the ``probed`` lists, its ``code`` and the length of its coding ``error``."""
-        distances = _squared_distances(directions, self.centroids)
-        home = distances.argmin(axis=1)
-        # The border to another list is (d² - d²_home) / (2 × the distance between the centroids) away.
-        between = np.sqrt(np.maximum(_squared_distances(self.centroids[home], self.centroids), 0))
-        probed = distances - distances.min(axis=1, keepdims=True) <= radius * between + _SLACK
+        home = _nearest(directions, self.centroids)
+        probed = self.probe_radii(directions, home, slice(None)) <= radius
         remainder, codes = directions - self.centroids[home], []
         for subspace, codebook in zip(self.subspaces, self.codebooks):
             codes.append(_nearest(remainder[:, subspace], codebook))
@@ -126,7 +137,56 @@ class ProductQuantiser:
         return distances
 
 
-def _compare_lists(nodes: DataFrame, quantiser: ProductQuantiser, threshold: float, tile_rows: int) -> DataFrame:
+def _draw(nodes: DataFrame, n_nodes: int, n_rows: int, *salt: Column) -> DataFrame:
+    """At most ``n_rows`` nodes, in an order that is random but repeats."""
+    draw = F.pmod(F.xxhash64("first_id", "vector", *salt), F.lit(n_nodes))
+    return nodes.where(draw < 2 * n_rows + 32).orderBy(draw, "node").limit(n_rows)
+
+
+def _sufficient_reach(
+    nodes: DataFrame, sample: DataFrame, quantiser: ProductQuantiser, threshold: float, recall: float
+) -> tuple[float, float]:
+    """The least share of the lossless probing radius that gives ``recall``, and the recall measured there.
+
+    Recall is the share of its true links that a sampled vector finds, averaged over those that have any, so that one
+    large cluster cannot hide the loss of lone pairs. One more vector is assumed to find nothing. A sample with too few
+    links therefore proves no shorter reach, and the whole radius is used.
+    """
+    width, radius = quantiser.centroids.shape[1], math.sqrt(2 - 2 * threshold)
+    columns = ["node", F.xxhash64("label").alias("label"), "vector"]
+    queries = sample.select(*columns).toArrow()
+    query_ids, query_labels = queries["node"].to_numpy(), queries["label"].to_numpy()
+    query_directions = _directions(to_matrix(queries["vector"], width))
+    query_homes = _nearest(query_directions, quantiser.centroids)
+    shape, step = (len(queries), _REACH_STEPS + 1), 1 + _PAIRS_AT_ONCE // len(queries)
+
+    def links_by_reach(batch: pa.RecordBatch) -> np.ndarray:
+        counts = np.zeros(shape)
+        for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
+            directions = _directions(to_matrix(part["vector"], width))
+            linked = (query_directions @ directions.T >= threshold) & (query_ids[:, None] != part["node"].to_numpy())
+            linked &= query_labels[:, None] == part["label"].to_numpy()
+            asking, found = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+            homes = _nearest(directions[found], quantiser.centroids)
+            needed = np.minimum(
+                quantiser.probe_radii(query_directions[asking], query_homes[asking], homes),
+                quantiser.probe_radii(directions[found], homes, query_homes[asking]).T,
+            )
+            row, column = linked[np.ix_(asking, found)].nonzero()
+            steps = np.ceil(np.minimum(needed[row, column] / radius, 1) * _REACH_STEPS).astype(int)
+            np.add.at(counts, (asking[row], steps), 1)
+        return counts
+
+    reached = sum_batches(nodes.select(*columns), links_by_reach).reshape(shape).cumsum(axis=1)
+    reached = reached[reached[:, -1] > 0]
+    shares = reached / reached[:, -1:]
+    enough = np.flatnonzero(shares.sum(axis=0) / (len(shares) + 1) >= recall)
+    return (enough[0] / _REACH_STEPS, float(shares[:, enough[0]].mean())) if len(enough) else (1.0, 1.0)
+
+
+def _compare_lists(
+    nodes: DataFrame, quantiser: ProductQuantiser, threshold: float, reach: float, tile_rows: int
+) -> DataFrame:
     """Per tile and linked ``node``: the rows that it links to there (``n_links``) and a ``parent`` in its component."""
     width, radius = quantiser.centroids.shape[1], math.sqrt(2 - 2 * threshold)
 
@@ -134,7 +194,8 @@ def _compare_lists(nodes: DataFrame, quantiser: ProductQuantiser, threshold: flo
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
             for start in range(0, len(vectors), _ROWS_AT_ONCE):
-                coded = quantiser.encode(_directions(to_matrix(vectors.slice(start, _ROWS_AT_ONCE), width)), radius)
+                directions = _directions(to_matrix(vectors.slice(start, _ROWS_AT_ONCE), width))
+                coded = quantiser.encode(directions, reach * radius)
                 yield pa.StructArray.from_arrays(coded.values(), list(coded))
 
     def compare(probes: pa.Table, members: pa.Table) -> pa.RecordBatch:
@@ -183,6 +244,7 @@ def near_duplicate_vectors(
     n_lists: int | None = None,
     max_sample_rows: int = MAX_SAMPLE_ROWS,
     tile_rows: int | None = None,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Link all rows with equal ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
 
@@ -194,7 +256,13 @@ def near_duplicate_vectors(
 
     The quantiser is fitted on at most ``max_sample_rows`` vectors and 256 MB, which also bound its size. By default
     the number of lists grows with the root of the largest label's rows, and a tile holds a few average lists.
+
+    By default no link is lost, which for vectors of many hundred components means probing most lists. A ``recall``
+    below 1 probes only as far as it takes to find that share of the links of up to ``RECALL_SAMPLE_ROWS`` vectors, and
+    adds the share that they did find as ``measured_recall``.
     """
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1")
     if not -1 <= threshold < 1:
         raise ValueError("threshold must be a cosine below 1")
     rows, width = with_vectors(embeddings)
@@ -206,15 +274,19 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     n_nodes, largest_label = nodes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
+    reach = measured_recall = 1.0
     if n_nodes:
         max_sample_rows = min(max_sample_rows, MAX_SAMPLE_BYTES // (8 * width))
         n_lists = n_lists or 1 + min(math.isqrt(largest_label // 8), max_sample_rows // _SAMPLE_ROWS_PER_LIST)
         tile_rows = tile_rows or max(_MIN_TILE_ROWS, min(4 * largest_label // n_lists, _MAX_TILE_NUMBERS // width))
         sample_rows = min(max_sample_rows, max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LIST * n_lists))
-        draw = F.pmod(F.xxhash64("first_id", "vector"), F.lit(n_nodes))
-        sample = nodes.where(draw < 2 * sample_rows + 32).orderBy(draw, "node").limit(sample_rows).select("vector")
+        sample = _draw(nodes, n_nodes, sample_rows).select("vector")
         quantiser = ProductQuantiser.fit(_directions(to_matrix(sample.toArrow()["vector"], width)), n_lists)
-        found = checkpoint_iteration(_compare_lists(nodes, quantiser, threshold, tile_rows))
+        if recall < 1:
+            # Drawn apart, because the vectors that shaped the centroids lie unusually far from their borders.
+            queries = _draw(nodes, n_nodes, min(RECALL_SAMPLE_ROWS, max_sample_rows), F.lit("recall"))
+            reach, measured_recall = _sufficient_reach(nodes, queries, quantiser, threshold, recall)
+        found = checkpoint_iteration(_compare_lists(nodes, quantiser, threshold, reach, tile_rows))
     else:
         found = nodes.select("node", F.col("node").alias("parent"), F.col("copies").alias("n_links"))
 
@@ -238,9 +310,12 @@ def near_duplicate_vectors(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         F.col("vec_id").eqNullSafe(component_id).alias("kept"),
+        *([F.lit(measured_recall).alias("measured_recall")] if recall < 1 else []),
     )
 
 
-def embedding_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def embedding_near_duplicates(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, recall: float = 1.0
+) -> DataFrame:
     """Group the stored embeddings of each label into near duplicates, and mark the one to keep of each group."""
-    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold)
+    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold, recall=recall)

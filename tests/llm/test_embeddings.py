@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import embedding_dedup, neighbours
+from fitloom.operators.skew import with_tiles
 from tests.support import assert_matches_sql, rows_of, run_sql
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
@@ -142,3 +143,37 @@ def test_duplicates_in_the_sample_and_in_an_empty_table(spark, sample):
     found = embedding_dedup.embedding_near_duplicates(spark, sample)
     assert_matches_sql(found, embedding_dedup.EXACT_DUPLICATES_SQL, sample)
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], EMBEDDINGS)).collect() == []
+
+
+def test_wide_vectors_probe_few_lists_at_a_measured_recall(spark, tmp_path, monkeypatch):
+    rng, n_pairs, n_lists, n_probes = np.random.default_rng(0), 3000, 100, []
+    originals = rng.normal(size=(n_pairs, 768))
+    vectors = np.r_[originals, originals + 0.18 * rng.normal(size=originals.shape)]
+    data_dir = store(tmp_path, range(len(vectors)), vectors.tolist(), [0] * len(vectors))
+
+    def counting_tiles(entries, *arguments):
+        n_probes.append(entries.where("is_probe").count())
+        return with_tiles(entries, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "with_tiles", counting_tiles)
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    found = embedding_dedup.near_duplicate_vectors(embeddings, n_lists=n_lists, max_sample_rows=1600, recall=0.98)
+    rows = sorted(found.collect())
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true_links = (directions @ directions.T >= 0.98).sum(axis=1) - 1
+    n_links = np.array([row.n_links for row in rows])
+    assert (n_links <= true_links).all() and n_links.sum() / true_links.sum() > 0.96
+    assert all(row.component_id == row.vec_id % n_pairs for row in rows if row.n_links)
+    assert rows[0].measured_recall == pytest.approx(n_links.sum() / true_links.sum(), abs=0.015)
+    assert n_probes[0] / len(vectors) < n_lists / 10
+
+
+def test_a_sample_with_too_few_links_keeps_the_lossless_reach(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(400, 32))
+    vectors[:20] = vectors[20:40] + 0.15 * rng.normal(size=(20, 32))
+    listed = [*vectors.tolist(), *UNUSABLE]
+    data_dir = store(tmp_path, range(len(listed)), listed, [place % 2 for place in range(len(listed))])
+    found = embedding_dedup.embedding_near_duplicates(spark, data_dir, recall=0.99)
+    assert_matches_sql(found.drop("measured_recall"), embedding_dedup.EXACT_DUPLICATES_SQL, data_dir)
+    assert found.first().measured_recall == 1
