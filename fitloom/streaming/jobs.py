@@ -178,16 +178,17 @@ def stream_replay_buffer(
     return latest(buffers.finish(), "agent_id").select("step_id", "agent_id", "age", *TRANSITION_COLUMNS)
 
 
-def hand_summaries(draws: DataFrame) -> DataFrame:
+def hand_summaries(draws: DataFrame, *more: Column) -> DataFrame:
     """A row per hand of bit masks, each with a bit per card: seen, face up, the player's, and of each value.
 
     Summaries of any parts of a hand merge by OR, in which a copy changes nothing. Every 64 places make a ``page``.
+    Any ``more`` aggregates are computed in the same pass.
     """
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("seq", 64))
     traits = {"seen": F.lit(True), "face_up": F.col("face_up"), "players": F.col("holder") == "player"}
     traits |= {f"value_{value}": F.col("card") == value for value in CARD_VALUES}
     masks = [F.bit_or(F.when(trait, own_bit).otherwise(0)).alias(name) for name, trait in traits.items()]
-    return draws.groupBy("table_id", "hand_no", F.shiftright("seq", 6).alias("page")).agg(*masks)
+    return draws.groupBy("table_id", "hand_no", F.shiftright("seq", 6).alias("page")).agg(*masks, *more)
 
 
 def shoe_counts(summaries: DataFrame) -> DataFrame:
@@ -229,12 +230,15 @@ def stream_card_count(
     counts = BatchTable(spark, f"{out_dir}/counts", shoe_counts(hands.read()).schema, ["table_id"])
 
     def count_again(arrived: DataFrame, batch_id: int) -> None:
-        tables = arrived.select("table_id").distinct()
-        touched, reshuffles = hands.buckets_of(tables), arrived.where(F.col("left_before") < RESHUFFLE_BELOW)
-        open_shoes.append(hand_summaries(arrived), reshuffles, batch_id, touched)
+        # All further steps start from the summaries, so the batch's files are read once.
+        summaries = hand_summaries(arrived, F.min("left_before").alias("left_before")).persist()
+        tables = summaries.select("table_id").distinct()
+        touched, reshuffles = hands.buckets_of(summaries), summaries.where(F.col("left_before") < RESHUFFLE_BELOW)
+        open_shoes.append(summaries.drop("left_before"), reshuffles, batch_id, touched)
         # Spark cannot split a skewed join if one side is still partitioned by its key, so that side is dealt anew.
         current = open_shoes.read(buckets=touched).join(tables.repartition(F.xxhash64("table_id")), "table_id", "semi")
         counts.commit(shoe_counts(current), batch_id)
+        summaries.unpersist()
 
     drain(draws.writeStream.foreachBatch(count_again), out_dir)
     open_shoes.finish()
