@@ -7,17 +7,21 @@ Recall is measured against brute force on a bounded sample of the queries, and t
 Should the widest beam not do, the queries are compared with every block of nodes, which is exact.
 
 There is one graph over all rows, and it stays a table. Tasks see blocks of bounded size, equal vectors share a node,
-and a hub's incoming edges are thinned before they are shuffled. Every pass ends in a reliable checkpoint.
+and a hub's incoming edges are thinned before they are shuffled. The build moves 16-bit codes in place of vectors. The
+search scores the vectors themselves, which are partitioned once and stay where they are: a step moves only the requests
+of the queries that still walk, and copies only the hubs and blocks that they would overload. Every pass and every step
+ends in a reliable checkpoint.
 """
 
 import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import all_finite, to_matrix
@@ -36,7 +40,8 @@ _PROPOSALS_PER_CIRCLE = 2
 _ENTRY_NODES = 32
 _BLOCK_NUMBERS = 1 << 18
 _REQUEST_BYTES_PER_TASK = 64 << 20
-_EDGE_SCHEMA = "node bigint, neighbour bigint, score double"
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+_PROPOSAL_SCHEMA = "node bigint, neighbour array<bigint>, score array<double>"
 _FOUND_SCHEMA = "query_id bigint, distance double, node bigint"
 
 EXACT_NEIGHBOURS_SQL = """
@@ -68,6 +73,24 @@ def with_vectors(embeddings: DataFrame, width: int | None = None) -> tuple[DataF
     return embeddings.withColumn("vector", F.when(usable, padded)), width
 
 
+def _resident(partitioned: DataFrame, key: str) -> DataFrame:
+    """Checkpoint a table that is partitioned by ``key``, so that joins and cogroups on it move only their other side.
+
+    A checkpoint remembers the partitioning of its plan, but an adaptive plan does not tell its own.
+    """
+    settings = partitioned.sparkSession.conf
+    before = settings.get(_ADAPTIVE_SETTING)
+    settings.set(_ADAPTIVE_SETTING, False)
+    try:
+        return checkpoint_iteration(partitioned.sortWithinPartitions(key))
+    finally:
+        settings.set(_ADAPTIVE_SETTING, before)
+
+
+def _n_tasks(spark: SparkSession, n_blocks: int) -> int:
+    return min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @dataclass(frozen=True)
 class NeighbourGraph:
     """The indexed ``rows`` (vec_id, vector) and their ``nodes`` (node, vector, links), one per distinct vector."""
@@ -79,6 +102,43 @@ class NeighbourGraph:
     width: int
     degree: int
 
+    @property
+    def n_tasks(self) -> int:
+        return _n_tasks(self.nodes.sparkSession, self.n_blocks)
+
+    @property
+    def block(self) -> Column:
+        """The block that holds the vector of a ``node``."""
+        return F.pmod(F.xxhash64("node"), F.lit(self.n_blocks)).cast("int").alias("block")
+
+    @cached_property
+    def vectors_by_block(self) -> DataFrame:
+        vectors = self.nodes.select(self.block, "node", "vector")
+        return _resident(vectors.repartitionById(self.n_tasks, "block"), "block")
+
+    @cached_property
+    def links_by_node(self) -> DataFrame:
+        return _resident(self.nodes.select("node", "links").repartition(self.n_tasks, "node"), "node")
+
+
+def _code_type(width: int) -> np.dtype:
+    return np.dtype([("scale", np.float64), ("steps", np.int16, (width,))])
+
+
+def _code(vector: str, width: int) -> Column:
+    """A vector as 16-bit steps and a scale. That keeps its exact length, which is what ranks nearly parallel ones."""
+
+    @F.arrow_udf("binary")
+    def encode(vectors: pa.Array) -> pa.Array:
+        matrix, codes = to_matrix(vectors, width), np.empty(len(vectors), _code_type(width))
+        peaks, top = np.abs(matrix).max(axis=1), np.iinfo(np.int16).max
+        shares = matrix / peaks[:, None]
+        codes["steps"] = steps = np.rint(shares * top)
+        codes["scale"] = peaks * (np.linalg.norm(shares, axis=1) / np.linalg.norm(steps, axis=1))
+        return pa.array([code.tobytes() for code in codes], pa.binary())
+
+    return encode(vector)
+
 
 def _circles(graph: DataFrame, degree: int) -> DataFrame:
     """Around each ``pivot`` its ``member`` nodes: its neighbours, and the best nodes that have it as a neighbour."""
@@ -95,11 +155,14 @@ def _descend(graph: DataFrame, circles: DataFrame, n_blocks: int, width: int, de
 
     def compare_members(block: pa.Table) -> pa.Table:
         nodes, floors = block["node"].to_numpy(), block["floor"].to_numpy()
-        vectors, seats = to_matrix(block["vector"], width), block["seats"].combine_chunks()
+        codes = np.frombuffer(b"".join(block["code"].to_pylist()), _code_type(width))
+        vectors = codes["steps"] * codes["scale"][:, None]
+        seats = pa.concat_arrays([block[name].combine_chunks() for name in ("old_seats", "fresh_seats")])
+        is_fresh, holders = np.divmod(seats.value_parent_indices().to_numpy(), len(nodes))
         # A mutual edge seats a member twice, so seats are made distinct while they are sorted by pivot.
-        pivots = np.unique(seats.flatten().field("pivot").to_numpy(), return_inverse=True)[1]
-        places, seat = np.unique(pivots * len(nodes) + seats.value_parent_indices().to_numpy(), return_inverse=True)
-        fresh = np.bincount(seat, seats.flatten().field("fresh").to_numpy(zero_copy_only=False)) > 0
+        pivots = np.unique(seats.flatten().to_numpy(), return_inverse=True)[1]
+        places, seat = np.unique(pivots * len(nodes) + holders, return_inverse=True)
+        fresh = np.bincount(seat, is_fresh) > 0
         pivots, members = np.divmod(places, len(nodes))
         best = np.zeros((len(members), _PROPOSALS_PER_CIRCLE), np.int64)
         best_scores = np.full(best.shape, -np.inf)
@@ -113,20 +176,30 @@ def _descend(graph: DataFrame, circles: DataFrame, n_blocks: int, width: int, de
                 top = np.arange(len(circle)), scores.argmax(axis=1)
                 best[circle, choice], best_scores[circle, choice], scores[top] = seated[top[1]], scores[top], -np.inf
         gains = best_scores > floors[members, None]
-        gainers = nodes[members[gains.nonzero()[0]]]
-        return pa.table({"node": gainers, "neighbour": nodes[best[gains]], "score": best_scores[gains]})
+        # A member leaves the block with one row: the best of its distinct proposals, as many as it has edges.
+        pairs, firsts = np.unique(members[gains.nonzero()[0]] * len(nodes) + best[gains], return_index=True)
+        (gainers, found), gained = np.divmod(pairs, len(nodes)), best_scores[gains][firsts]
+        ranks = np.arange(len(pairs)) - np.searchsorted(gainers, gainers)
+        kept = np.lexsort((nodes[found], -gained, gainers))[ranks < degree]
+        gainers, starts = np.unique(gainers[kept], return_index=True)
+        offsets = np.r_[starts, len(kept)].astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in (nodes[found[kept]], gained[kept])]
+        return pa.table([nodes[gainers], *lists], ["node", "neighbour", "score"])
 
     floor = F.coalesce(F.get("edges.score", degree - 1), F.lit(-math.inf))
     best_first = Window.partitionBy("node").orderBy(F.desc("score"), "neighbour")
-    n_tasks = min(n_blocks, int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # A vector travels once to each block of pivots that wants it, not once per circle.
+    pivot, fresh = F.col("pivot"), F.col("fresh")
+    # A code travels once to each block of pivots that wants it, not once per circle.
     proposals = (
-        circles.groupBy(F.col("member").alias("node"), F.pmod(F.hash("pivot"), F.lit(n_blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("pivot", "fresh")).alias("seats"))
-        .join(graph.select("node", "vector", floor.alias("floor")), "node")
-        .repartitionById(n_tasks, "block")
+        circles.groupBy("member", F.pmod(F.hash(pivot), F.lit(n_blocks)))
+        .agg(F.collect_list(F.when(~fresh, pivot)), F.collect_list(F.when(fresh, pivot)))
+        .toDF("node", "block", "old_seats", "fresh_seats")
+        .join(graph.select("node", "code", floor.alias("floor")), "node")
+        .repartitionById(_n_tasks(graph.sparkSession, n_blocks), "block")
         .groupBy("block")
-        .applyInArrow(compare_members, _EDGE_SCHEMA)
+        .applyInArrow(compare_members, _PROPOSAL_SCHEMA)
+        .repartition("node")
+        .select("node", F.inline(F.arrays_zip("neighbour", "score")))
         .groupBy("node", "neighbour")
         .agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(best_first))
@@ -140,7 +213,7 @@ def _descend(graph: DataFrame, circles: DataFrame, n_blocks: int, width: int, de
     return (
         graph.withColumn("known", F.col("edges.neighbour"))
         .join(proposals, "node", "left")
-        .select("node", "vector", merged.alias("edges"))
+        .select("node", "code", merged.alias("edges"))
     )
 
 
@@ -157,8 +230,8 @@ def build_graph(embeddings: DataFrame, degree: int = DEGREE, max_passes: int = M
     rows = checkpoint_iteration(rows.coalesce(n_blocks))
 
     no_edges = F.array().cast("array<struct<score:double,neighbour:bigint,fresh:boolean>>")
-    graph = rows.groupBy("vector").agg(F.min("vec_id").alias("node"), no_edges.alias("edges"))
-    graph = checkpoint_iteration(graph.coalesce(n_blocks))
+    distinct = checkpoint_iteration(rows.groupBy("vector").agg(F.min("vec_id").alias("node")).coalesce(n_blocks))
+    graph = checkpoint_iteration(distinct.select("node", _code("vector", width).alias("code"), no_edges.alias("edges")))
     n_nodes = graph.count()
     circles = graph.select("node", F.explode(F.sequence(F.lit(1), F.lit(degree // 2))).alias("draw")).select(
         F.pmod(F.xxhash64("node", "draw"), F.lit(n_nodes // 4 + 1)).alias("pivot"),
@@ -173,15 +246,29 @@ def build_graph(embeddings: DataFrame, degree: int = DEGREE, max_passes: int = M
             break
 
     links = circles.groupBy(F.col("pivot").alias("node")).agg(F.collect_set("member").alias("links"))
-    nodes = graph.join(links, "node", "left").select("node", "vector", F.coalesce("links", F.array()).alias("links"))
+    nodes = distinct.join(links, "node", "left").withColumn("links", F.coalesce("links", F.array()))
     return NeighbourGraph(rows, checkpoint_iteration(nodes.coalesce(n_blocks)), n_nodes, n_blocks, width, degree)
 
 
-def _step(graph: NeighbourGraph, walks: DataFrame, reached: DataFrame, k: int, beam_width: int) -> DataFrame:
+def _follow(graph: NeighbourGraph, walks: DataFrame, n_walks: int) -> DataFrame:
+    """``query_id, links`` for each node of each query's ``frontier``. Hubs go to the queries, and not those to them."""
+    frontier, links = walks.select("query_id", F.explode("frontier").alias("node")), graph.links_by_node
+    max_visits = _REQUEST_BYTES_PER_TASK // (16 * graph.degree)
+    if n_walks <= max_visits:
+        return frontier.join(links, "node").drop("node")
+    crowded = frontier.groupBy("node").count().where(F.col("count") > max_visits)
+    hubs, _ = broadcast_if_small(links.join(crowded, "node", "left_semi"))
+    ordinary = frontier.join(hubs, "node", "left_anti")
+    return frontier.join(hubs, "node").union(ordinary.join(links, "node")).drop("node")
+
+
+def _step(
+    graph: NeighbourGraph, walks: DataFrame, n_walks: int, reached: DataFrame, k: int, beam_width: int
+) -> DataFrame:
     """Score the ``links`` that each query ``reached``, and give it its new ``beam`` and the ``frontier`` to follow.
 
-    Requests go to the block that holds the vectors. Where the queries could overload a task, the requests are counted:
-    a block is then copied once per task's worth of them, and one that nobody asks for stays where it is.
+    Requests go to the block that holds the vectors. Where the queries could overload a task, the requests are counted.
+    A block then serves one task's worth of them where it lies, and is copied once for each further one.
     """
     width, n_blocks = graph.width, graph.n_blocks
 
@@ -197,33 +284,34 @@ def _step(graph: NeighbourGraph, walks: DataFrame, reached: DataFrame, k: int, b
             {"query_id": requests["query_id"].take(asker[gains]), "distance": -scores[gains], "node": nodes[gains]}
         )
 
+    def serve(asking: DataFrame, held: DataFrame, *keys: str) -> DataFrame:
+        return asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(score_requests, _FOUND_SCHEMA)
+
+    def serve_in_place(asking: DataFrame) -> DataFrame:
+        return serve(asking.repartitionById(graph.n_tasks, "block"), graph.vectors_by_block, "block")
+
     request_bytes = 8 * (width + beam_width * 2 * graph.degree / n_blocks)
-    block = F.pmod(F.xxhash64("node"), F.lit(n_blocks)).alias("block")
     ceiling = F.coalesce(F.get("beam.distance", beam_width - 1), F.lit(math.inf))
     askers = walks.select("query_id", "vector", F.col("beam.node").alias("known"), ceiling.alias("ceiling"))
     requests = (
         reached.repartition("query_id")
         .select("query_id", F.explode("links").alias("node"))
-        .groupBy("query_id", block)
+        .groupBy("query_id", graph.block)
         .agg(F.collect_list("node").alias("nodes"))
         .join(askers, "query_id")
         .select("block", "query_id", "vector", "ceiling", F.array_except("nodes", "known").alias("wanted"))
     )
-    blocks, n_lanes = graph.nodes.select(block, "node", "vector"), F.lit(1)
-    if walks.count() * request_bytes >= _REQUEST_BYTES_PER_TASK:
-        requests, n_lanes = checkpoint_iteration(requests), F.col("n_lanes").cast("int")
+    if n_walks * request_bytes < _REQUEST_BYTES_PER_TASK:
+        scored = serve_in_place(requests)
+    else:
+        requests, n_lanes, lane = checkpoint_iteration(requests), F.col("n_lanes"), F.col("lane")
         load = F.ceil(F.sum(8 * (width + F.array_size("wanted"))) / _REQUEST_BYTES_PER_TASK)
         loads, _ = broadcast_if_small(requests.groupBy("block").agg(load).toDF("block", "n_lanes"))
-        requests, blocks = (side.join(loads.toDF(*loads.columns), "block") for side in (requests, blocks))
-    requests = requests.withColumn("lane", F.pmod(F.xxhash64("query_id"), n_lanes).cast("int"))
-    blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    found = (
-        requests.groupBy("block", "lane")
-        .cogroup(blocks.groupBy("block", "lane"))
-        .applyInArrow(score_requests, _FOUND_SCHEMA)
-        .groupBy("query_id")
-        .agg(F.collect_list(F.struct("distance", "node")).alias("found"))
-    )
+        laned, copies = (side.join(loads.toDF(*loads.columns), "block") for side in (requests, graph.vectors_by_block))
+        laned = laned.withColumn("lane", F.pmod(F.xxhash64("query_id"), n_lanes))
+        copies = copies.where(n_lanes > 1).withColumn("lane", F.explode(F.sequence(F.lit(1), n_lanes - 1)))
+        scored = serve_in_place(laned.where(lane == 0)).union(serve(laned.where(lane > 0), copies, "block", "lane"))
+    found = scored.groupBy("query_id").agg(F.collect_list(F.struct("distance", "node")).alias("found"))
     beam = F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), 1, beam_width)
     improved = F.array_size(F.array_except(F.slice("beam.node", 1, k + 1), "known")) > 0
     return (
@@ -233,6 +321,18 @@ def _step(graph: NeighbourGraph, walks: DataFrame, reached: DataFrame, k: int, b
     )
 
 
+def _walk(graph: NeighbourGraph, walks: DataFrame, k: int, beam_width: int) -> DataFrame:
+    """Step on until no query has a ``frontier``. One that has none is set aside, and takes no part in later steps."""
+    goes_on, finished = F.coalesce(F.array_size("frontier") > 0, F.lit(False)), []
+    while True:
+        stored = checkpoint_iteration(walks.coalesce(graph.n_blocks))
+        finished.append(stored.where(~goes_on))
+        walking = stored.where(goes_on)
+        if not (n_walks := walking.count()):
+            return reduce(lambda earlier, later: earlier.union(later), finished)
+        walks = _step(graph, walking, n_walks, _follow(graph, walking, n_walks), k, beam_width)
+
+
 def _sweep(graph: NeighbourGraph, walks: DataFrame, k: int) -> DataFrame:
     """Give each query the exact ``beam`` of its k + 1 best nodes. A task has one lane of queries and one block."""
     width, n_blocks = graph.width, graph.n_blocks
@@ -343,19 +443,16 @@ def search(
     first_links = F.concat(own_links, F.lit([entry.node for entry in entries]).cast("array<bigint>"))
     reached = walks.join(graph.nodes, "vector", "left").select("query_id", first_links.alias("links"))
     beam_width = max(beam_width, k + 1)
+    walks = _step(graph, walks, walks.count(), reached, k, beam_width)
     while True:
-        walks = checkpoint_iteration(_step(graph, walks, reached, k, beam_width).coalesce(graph.n_blocks))
-        frontier = walks.select("query_id", F.explode("frontier").alias("node"))
-        if frontier.isEmpty():
-            nearest = checkpoint_iteration(_nearest_rows(graph, walks, k).coalesce(graph.n_blocks))
-            is_true = F.col("score") >= F.col("threshold") - 1e-12 * F.abs("threshold")
-            n_found = nearest.join(F.broadcast(thresholds), "query_id").where(is_true).count()
-            measured = n_found / n_true if n_true else 1.0
-            if measured >= recall or beam_width >= min(graph.n_nodes, MAX_BEAM_WIDTH):
-                break
-            beam_width *= 2
-            frontier = walks.select("query_id", F.explode("beam.node").alias("node"))
-        reached = frontier.join(graph.nodes, "node").select("query_id", "links")
+        walks = _walk(graph, walks, k, beam_width)
+        nearest = checkpoint_iteration(_nearest_rows(graph, walks, k).coalesce(graph.n_blocks))
+        is_true = F.col("score") >= F.col("threshold") - 1e-12 * F.abs("threshold")
+        n_found = nearest.join(F.broadcast(thresholds), "query_id").where(is_true).count()
+        measured = n_found / n_true if n_true else 1.0
+        if measured >= recall or beam_width >= min(graph.n_nodes, MAX_BEAM_WIDTH):
+            break
+        walks, beam_width = walks.withColumn("frontier", F.col("beam.node")), 2 * beam_width
 
     found_by = "graph" if measured >= recall else "sweep"
     if found_by == "sweep":

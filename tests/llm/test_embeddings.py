@@ -2,6 +2,7 @@
 
 import dataclasses
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,34 @@ def test_a_narrow_beam_widens_among_hubs_clusters_and_copies(spark, tmp_path, ma
     assert [row.vec_id for row in neighbours.search(graph, queries, 1).collect()] == [(vectors @ outsider).argmax()]
 
 
+def shuffled_columns(df) -> list[set[str]]:
+    """The columns that enter each shuffle of a frame's plan."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [set(re.findall(r"(\w+)#", names)) for names in inputs]
+
+
+def test_a_step_moves_only_the_queries_that_still_walk(spark, tmp_path, many_partitions, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(600, 8))
+    # A third of the vectors differ by less than the codes of the build can tell, except in length.
+    vectors[::3] = 3 * vectors[0] * (1 + 1e-6 * vectors[::3])
+    data_dir = store(tmp_path, range(600), vectors.tolist(), [0] * 600)
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    graph, step, steps = neighbours.build_graph(embeddings, degree=8), neighbours._step, []
+
+    def recorded_step(graph, walks, n_walks, *rest):
+        stepped = step(graph, walks, n_walks, *rest)
+        steps.append((n_walks, shuffled_columns(stepped)))
+        return stepped
+
+    monkeypatch.setattr(neighbours, "_step", recorded_step)
+    found = neighbours.search(graph, embeddings.where(F.col("vec_id") % 20 == 0), 20).collect()
+    assert recall_against_sql(found, data_dir) >= 0.9 and found[0].found_by == "graph"
+    assert min(n_walks for n_walks, _ in steps) < steps[0][0] == 30
+    moved = [columns for _, shuffles in steps[1:] for columns in shuffles]
+    assert moved and all("query_id" in columns for columns in moved)
+
+
 def test_a_graph_too_sparse_to_walk_ends_in_an_exact_sweep(spark, tmp_path, monkeypatch):
     vectors = np.random.default_rng(3).integers(-3, 4, (600, 12)).astype(float)
     vectors[::7] = vectors[0]
