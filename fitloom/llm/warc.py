@@ -6,20 +6,25 @@ shuffled while the revisits are few enough to broadcast, and otherwise once by p
 copies never meets them in one task.
 
 Archives are gzip files with a member per record. Spark writes and reads them, so they can lie in any store that it
-reaches, and a failed task leaves no partial file.
+reaches, and a failed task leaves no partial file. They are read as streams, so a task holds a batch of records however
+large the file is.
 """
 
 import base64
 import gzip
 import io
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from datetime import UTC, datetime
-from itertools import takewhile
+from itertools import groupby, takewhile
+from operator import itemgetter
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,7 +34,6 @@ from fitloom.storage import ensure_checkpoint_dir, matching_paths, next_version,
 
 MIN_REVISIT_BYTES = 1000
 RECORDS_PER_ARCHIVE = 10_000
-# A task holds an archive whole when it reads it.
 BYTES_PER_ARCHIVE = 128 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTML_TYPE = "text/html; charset=utf-8"
@@ -38,6 +42,7 @@ _RECORD_SCHEMA = pa.schema(
 )
 _BATCH_BYTES = 8 << 20
 _COMPRESSION_LEVEL = 4
+_RECORD_START = b"WARC/"
 _BASE32_SHA1 = re.compile(r"sha-?1:([a-z2-7]{32})")
 _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n|\Z")
 
@@ -78,6 +83,31 @@ def _name_based_id(*names: Column | str) -> Column:
     return F.regexp_replace(name_hash, "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-5$3-8$4-$5>")
 
 
+def _archive_name(written: str) -> str:
+    return re.sub(r"volume=(\d+)/([^/]+)\.txt$", r"\2-\1.warc.gz", written)
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Replace the file ending that the text writer chose with the one by which archive tools go.
+
+    Tasks rename the files through Arrow's file systems. Where only Spark's own connector reaches the store, or holds
+    the keys to it, the files are still there afterwards and are renamed through that.
+    """
+
+    def rename_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with suppress(OSError, pa.ArrowException):
+            for written in (name for batch in batches for name in batch["path"].to_pylist()):
+                store, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", written), safe="/:@"))
+                store.move(location, _archive_name(location))
+        yield from batches
+
+    # A task that runs again finds some of its files renamed already, and passes over them.
+    listing = spark.read.load(path, "binaryFile", pathGlobFilter="part-*.txt", ignoreMissingFiles=True).select("path")
+    listing.mapInArrow(rename_files, listing.schema).write.format("noop").mode("append").save()
+    for written in matching_paths(spark, f"{path}/volume=*/part-*.txt"):
+        rename(spark, written, _archive_name(written))
+
+
 def _write_records(records: DataFrame, path: str, max_records: int, max_bytes: int) -> None:
     """Write each binary ``record`` as a gzip member. An archive is closed once it has that many records or bytes."""
 
@@ -96,10 +126,7 @@ def _write_records(records: DataFrame, path: str, max_records: int, max_bytes: i
     lines = records.mapInArrow(as_lines, "line binary, volume bigint").withColumn("line", F.col("line").cast("string"))
     writer = lines.write.partitionBy("volume").option("maxRecordsPerFile", max_records)
     writer.text(path, compression="none", lineSep="\0")
-
-    # The text writer chooses the file ending, and archive tools go by it.
-    for written in matching_paths(records.sparkSession, f"{path}/volume=*/part-*.txt"):
-        rename(records.sparkSession, written, re.sub(r"volume=(\d+)/([^/]+)\.txt$", r"\2-\1.warc.gz", written))
+    _name_archives(records.sparkSession, path)
 
 
 def write_archives(
@@ -177,16 +204,32 @@ def write_archives(
     _write_records(blocks.select(record), path, max_records, max_bytes)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes, bytes]]:
+class _JoinedPieces(io.RawIOBase):
+    """A file put together again as it is read, from the pieces between its occurrences of ``_RECORD_START``."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self.pieces = iter(pieces)
+        self.current = io.BytesIO(next(self.pieces, b""))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (n_read := self.current.readinto(buffer)) and (piece := next(self.pieces, None)) is not None:
+            self.current = io.BytesIO(_RECORD_START + piece)
+        return n_read
+
+
+def parse_records(archive: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes, bytes, bytes]]:
     """For each record of a plain or gzipped file: its fields by lower-case name, HTTP headers, payload and raw head.
 
     Folded fields are joined. Most crawlers spell a payload's SHA-1 in base 32, which is turned into hexadecimal.
     """
-    stream = gzip.GzipFile(fileobj=io.BytesIO(archive)) if archive[:2] == b"\x1f\x8b" else io.BytesIO(archive)
+    stream = gzip.GzipFile(fileobj=archive) if archive.peek(2).startswith(b"\x1f\x8b") else archive
     for version in stream:
         if not version.strip():
             continue
-        if not version.startswith(b"WARC/"):
+        if not version.startswith(_RECORD_START):
             raise ValueError(f"expected a WARC record, found {version[:40]!r}")
         fields, name, lines = {}, "", list(takewhile(bytes.strip, stream))
         head = b"".join([version, *lines, b"\r\n"])
@@ -209,25 +252,33 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes
             yield fields, b"", block, head
 
 
+def record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse files that come as runs of rows, each with the ``path`` and the next ``piece``, into bounded batches."""
+    pieces = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["piece"]))
+    rows, n_bytes = [], 0
+    for name, run in groupby(pieces, itemgetter(0)):
+        try:
+            for record in parse_records(io.BufferedReader(_JoinedPieces(piece.as_py() for _, piece in run))):
+                rows.append(dict(zip(_RECORD_SCHEMA.names, record)))
+                n_bytes += sum(map(len, record[1:])) + 1024
+                if n_bytes >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
+                    rows, n_bytes = [], 0
+        except Exception as error:
+            error.add_note(f"in the archive {name}")
+            raise
+    yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
+
+
 def _all_records(spark: SparkSession, path: str) -> DataFrame:
-    def split_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_bytes = [], 0
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"]):
-                try:
-                    for record in parse_records(content.as_py()):
-                        rows.append(dict(zip(_RECORD_SCHEMA.names, record)))
-                        n_bytes += len(record[-1]) + 1024
-                        if n_bytes >= _BATCH_BYTES:
-                            yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
-                            rows, n_bytes = [], 0
-                except Exception as error:
-                    error.add_note(f"in the archive {name}")
-                    raise
-        yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
-
-    archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return archives.select("path", "content").mapInArrow(split_records, from_arrow_schema(_RECORD_SCHEMA))
+    """Spark unpacks a gzip file in one task and in order, cut wherever a record might start. Lengths tell which do.
+
+    An uncompressed file is one piece, or Spark might split it amid an archive that is only some record's payload.
+    """
+    packed = spark.read.text(path, lineSep=_RECORD_START.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc", recursiveFileLookup=True)
+    pieces = packed.select("_metadata.file_path", F.col("value").cast("binary")).union(plain.select("path", "content"))
+    return pieces.toDF("path", "piece").mapInArrow(record_batches, from_arrow_schema(_RECORD_SCHEMA))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -235,7 +286,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Besides the columns of a capture there are ``record_type``, ``record_id``, ``stated_digest`` and
     ``refers_to_record``. A revisit's payload is null, and a response that states no digest gets its payload's SHA-1.
-    A damaged archive stops the job, naming the file.
+    A damaged archive stops the job, naming the file. A '.warc.gz' file may have any size, a '.warc' file up to 2 GB.
     """
     fields = F.col("fields")
     payload = F.when(fields["warc-type"] == "response", F.col("payload"))

@@ -1,13 +1,16 @@
 """Archives by exact round trip, and their bytes against the format. All pages here are made up."""
 
 import base64
+import gzip
 import hashlib
 import random
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -128,6 +131,46 @@ def test_revisits_of_other_crawlers_find_their_responses(spark, tmp_path):
     assert dict(resolved.collect()) == {"own": own, "folded": own, "undigested": other, "capitals": other}
 
 
+def response(page_id: int, payload: bytes) -> bytes:
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Page-ID: {page_id}\r\nContent-Length: {len(payload)}\r\n\r\n"
+    return head.encode() + payload + b"\r\n\r\n"
+
+
+def test_payloads_of_any_bytes_and_nested_archives_are_streamed_exactly(spark, tmp_path, many_partitions):
+    rng = random.Random(1)
+    parts = [b"WARC/", b"WARC", b"W", b"\r\n\r\n", b"\xef\xbb\xbf", b"\x1f\x8b", response(-1, b"x"), rng.randbytes(999)]
+    payloads = [b"".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(400)]
+    records = [response(page_id, payload) for page_id, payload in enumerate(payloads)]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, [*records[:99], b"", *records[99:200]])))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records[200:300])))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records[300:]))
+    assert rows_of(warc.read_archives(spark, str(tmp_path)).select("page_id", "payload")) == list(enumerate(payloads))
+
+
+def test_records_leave_in_bounded_batches_before_their_file_has_been_read():
+    piece = response(1, bytes(1 << 20)).removeprefix(b"WARC/")
+    rows = (pa.record_batch({"path": ["large"], "piece": [one]}) for one in [b"", *[piece] * 100])
+    assert len(next(warc.record_batches(rows))) == 8 and sum(1 for _ in rows) > 90
+
+
+def test_tasks_name_the_archives_unless_they_cannot_reach_the_store(spark, tmp_path, monkeypatch):
+    captures, renamed = warc.as_captures(spark.createDataFrame([(i, "u", SMALL) for i in range(6)], PAGES)), []
+    monkeypatch.setattr(warc, "rename", lambda *names, rename=warc.rename: renamed.append(rename(*names)))
+    warc.write_archives(captures, str(tmp_path / "a b"), max_records=1)
+    assert len(list(tmp_path.glob("a b/*.warc.gz"))) == 6 and not renamed
+
+    monkeypatch.setattr(warc, "quote", lambda name, safe: f"unknown-{name}")
+    warc.write_archives(captures, str(tmp_path / "c"), max_records=1)
+    assert len(list(tmp_path.glob("c/*.warc.gz"))) == len(renamed) == 6
+
+
+def test_a_cut_gzip_member_is_named(spark, tmp_path):
+    members = [gzip.compress(response(page_id, random.Random(0).randbytes(500))) for page_id in range(2)]
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(members)[:-100])
+    with pytest.raises((Py4JJavaError, PythonException), match="cut.warc.gz"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
 def test_a_cut_archive_is_named(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 50\r\n\r\nshort")
     with pytest.raises(PythonException, match="cut.warc"):
