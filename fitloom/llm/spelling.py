@@ -10,8 +10,9 @@ time, so a very long word costs no more per letter than a short one. The words b
 tasks in slices, and are compared in the join's condition, so only near pairs become rows.
 """
 
+import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,13 @@ LETTERS = "A-Za-zÀ-ÿ"
 MIN_LENGTH, MIN_COUNT = 5, 3
 # A form is at least this many times as common as its variant.
 DOMINANCE = 2
-N_SYMBOLS = 5
+ALPHABET_SIZES = (5, 7, 11, 13)
 SLICE_WORDS = 64
 _SYMBOLS_AT_ONCE = 1 << 16
+# A generated string is shuffled, sorted and joined, which is reckoned at this many comparisons of two words.
+_COMPARISONS_PER_STRING = 8
+# Words of this length almost never reduce alike by chance, so the cost of longer ones is reckoned with theirs.
+_LONG_WORD = 32
 
 
 def variant_groups_sql(occurrences: str) -> str:
@@ -102,12 +107,32 @@ def neighbour_keys(reduced: pa.Array, n_symbols: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(own).view(np.int64), np.concatenate(edited).view(np.int64)
 
 
-def near_words(vocabulary: DataFrame, n_symbols: int = N_SYMBOLS, slice_words: int = SLICE_WORDS) -> DataFrame:
+def cheapest_alphabet(n_words: Mapping[int, int]) -> int:
+    """The number of symbols that costs least for a vocabulary with so many words of each length.
+
+    Under a fixed alphabet, chance matches grow with the square of the vocabulary. A larger one holds them down, at the
+    price of more reduced words with more strings around each.
+    """
+
+    def cost(n_symbols: int, length: int) -> float:
+        n, n_possible = n_words[length], float(n_symbols) ** length
+        n_replacements, n_insertions = (places * (n_symbols - 1) + 1 for places in (length, length + 1))
+        n_generated = -n_possible * math.expm1(-n / n_possible) * (n_replacements + n_insertions + length)
+        n_met = (n * n_replacements + 2 * n_words.get(length + 1, 0) * n_insertions / n_symbols) / n_possible
+        return _COMPARISONS_PER_STRING * n_generated + n * n_met
+
+    return min(ALPHABET_SIZES, key=lambda n_symbols: sum(cost(n_symbols, length) for length in n_words))
+
+
+def near_words(vocabulary: DataFrame, n_symbols: int | None = None, slice_words: int = SLICE_WORDS) -> DataFrame:
     """From distinct ``word`` rows with their count ``n``: ``word, near, near_n`` for those exactly one edit apart.
 
     Each pair comes in both directions. More symbols mean more generated strings and fewer comparisons; neither they
-    nor a collision of keys can change the result.
+    nor a collision of keys can change the result. By default their number follows the size of the vocabulary.
     """
+    if n_symbols is None:
+        lengths = vocabulary.groupBy(F.least(F.length("word"), F.lit(_LONG_WORD))).count()
+        n_symbols = cheapest_alphabet(dict(lengths.collect()))
 
     @F.arrow_udf("reduced binary, key bigint")
     def reduce_words(words: pa.Array) -> pa.Array:
@@ -156,7 +181,7 @@ def group_variants(
     min_length: int = MIN_LENGTH,
     min_count: int = MIN_COUNT,
     dominance: float = DOMINANCE,
-    n_symbols: int = N_SYMBOLS,
+    n_symbols: int | None = None,
 ) -> DataFrame:
     """Group a table with a row per occurrence of a ``word``. Returns ``word, form, root, n, n_near, form_n``.
 

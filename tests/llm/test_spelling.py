@@ -75,6 +75,16 @@ def test_words_that_all_reduce_alike_are_compared_in_slices(spark):
     assert rows_of(pairs) == sorted((a, b, 1) for a in words for b in words if are_near(a, b))
 
 
+def test_the_alphabet_grows_with_the_vocabulary_and_the_pairs_stay_the_same(spark):
+    sizes = [spelling.cheapest_alphabet(dict.fromkeys(range(5, 13), 10**power)) for power in range(2, 9)]
+    assert sizes == sorted(sizes) and (sizes[0], sizes[-1]) == (5, 13)
+
+    rng = random.Random(1)
+    words = {"".join(rng.choices("almn", k=rng.randint(3, 5))) + "x" * rng.choice([0, 40]) for _ in range(300)}
+    pairs = near_words(spark.createDataFrame([(word, 1) for word in words], "word string, n bigint"), sizes[-1])
+    assert rows_of(pairs) == sorted((a, b, 1) for a in words for b in words if are_near(a, b))
+
+
 def test_odd_documents_give_their_runs_of_letters(odd_rows, odd_documents):
     expected = Counter((row[0], run) for row in odd_rows for run in runs_of(row[1]) if len(run) >= 3)
     assert Counter(rows_of(word_occurrences(odd_documents.withColumn("word", F.lit(1)), 3))) == expected
