@@ -37,6 +37,9 @@ BLOCK_NUMBERS = 1 << 22
 _DISTANCE_SLACK, _SCORE_SLACK = 1e-6, 1e-12
 _EXACT_IN_DOUBLES = 2.0**52
 _LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
+_ROW_SCHEMA = "row_no bigint, vec_id bigint, vector array<bigint>, distances array<float>, square double, cell int"
+_CELL_SCHEMA = "cell int, n_rows bigint, square double, nearest array<float>, farthest array<float>"
+_PIVOT_SCHEMA = "cell bigint, pivot array<double>"
 
 EXHAUSTIVE_TOP_SCORES_SQL = """
 WITH usable AS (
@@ -125,9 +128,9 @@ def write_pivot_table(vectors: DataFrame, path: str, n_pivots: int = N_PIVOTS) -
     sample = drawn.distinct().orderBy("draw", "vector").limit(PIVOT_SAMPLE_ROWS).toArrow()["vector"].combine_chunks()
     pivots = choose_pivots(_leading_components(sample, width), n_pivots) if len(sample) else np.zeros((1, width))
 
-    measured = _measured(usable, pivots)
-    measured.write.parquet(path)
-    rows = vectors.sparkSession.read.schema(measured.schema).parquet(path)
+    spark = vectors.sparkSession
+    _measured(usable, pivots).write.parquet(f"{path}/rows")
+    rows = spark.read.schema(_ROW_SCHEMA).parquet(f"{path}/rows")
     distances = [F.col("distances")[pivot_no] for pivot_no in range(len(pivots))]
     cells = rows.groupBy("cell").agg(
         F.count("*").alias("n_rows"),
@@ -135,7 +138,20 @@ def write_pivot_table(vectors: DataFrame, path: str, n_pivots: int = N_PIVOTS) -
         F.array(*map(F.min, distances)).alias("nearest"),
         F.array(*map(F.max, distances)).alias("farthest"),
     )
-    return PivotTable(pivots, rows, cells.toArrow())
+    cells.write.parquet(f"{path}/cells")
+    numbered = pa.table({"cell": np.arange(len(pivots)), "pivot": to_lists(pivots)})
+    spark.createDataFrame(numbered).coalesce(1).write.parquet(f"{path}/pivots")
+    return read_pivot_table(spark, path)
+
+
+def read_pivot_table(spark: SparkSession, path: str) -> PivotTable:
+    """Open a stored table without reading its rows. The pivots are written last, so an unfinished one is refused."""
+    pivots = sorted(spark.read.schema(_PIVOT_SCHEMA).parquet(f"{path}/pivots").collect())
+    if not pivots:
+        raise FileNotFoundError(f"{path} holds no complete pivot table")
+    rows = spark.read.schema(_ROW_SCHEMA).parquet(f"{path}/rows")
+    cells = spark.read.schema(_CELL_SCHEMA).parquet(f"{path}/cells").toArrow()
+    return PivotTable(np.array([pivot for _, pivot in pivots]), rows, cells)
 
 
 def score_bounds(gaps: np.ndarray, query_squares: np.ndarray | float, squares: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Exact top-k search against multiplying every pair in Python's integers."""
 
 import math
+import shutil
 from operator import mul
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import pivot_search
-from fitloom.llm.pivot_search import Block, promising_cells, quantized, search, write_pivot_table
+from fitloom.llm.pivot_search import Block, promising_cells, quantized, read_pivot_table, search, write_pivot_table
 from tests.support import assert_matches_sql, rows_of
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -80,6 +81,18 @@ def test_clusters_and_copies_are_searched_exactly_with_few_cells_and_scores(spar
         assert n_scored <= (20 if query.vec_id % 3 == 0 else len(clustered) / 2)
 
 
+def test_a_stored_table_is_opened_elsewhere_and_answers_new_queries(spark, clustered, tmp_path):
+    rows, queries = clustered[:200], clustered[200:210]
+    write_pivot_table(spark.createDataFrame(rows, VECTORS), f"{tmp_path}/table", 6)
+    shutil.copytree(tmp_path / "table", tmp_path / "copy")
+    found = search(read_pivot_table(spark, f"{tmp_path}/copy"), spark.createDataFrame(queries, VECTORS), 5)
+    assert rows_of(found) == exhaustive_top(rows, queries, 5)
+
+    (tmp_path / "unfinished" / "pivots").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="no complete"):
+        read_pivot_table(spark, f"{tmp_path}/unfinished")
+
+
 def test_empty_tables_and_a_lone_row_give_no_rows(spark, tmp_path):
     one = spark.createDataFrame([(1, [1, 2])], VECTORS)
     for name, rows, queries in (("a", one.limit(0), one), ("b", one, one.limit(0)), ("c", one, one)):
