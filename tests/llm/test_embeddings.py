@@ -85,6 +85,26 @@ def test_a_step_moves_only_the_queries_that_still_walk(spark, tmp_path, many_par
     assert moved and all("query_id" in columns for columns in moved)
 
 
+def test_size_estimates_do_not_compound_over_a_long_walk(spark, monkeypatch):
+    node = F.col("id")
+    links = F.array(F.least(node + 1, F.lit(4))).alias("links")
+    chain = spark.range(5).select(node.alias("node"), F.array((node + 1).cast("float")).alias("vector"), links)
+    rows = chain.select(F.col("node").alias("vec_id"), "vector")
+    graph, step, estimates = neighbours.NeighbourGraph(rows, chain, 5, 2, 1, 1), neighbours._step, []
+
+    def recorded_step(graph, walks, *rest):
+        estimates.append(walks._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        assert estimates[-1] < 2**63
+        return step(graph, walks, *rest)
+
+    monkeypatch.setattr(neighbours, "_step", recorded_step)
+    start = spark.sql(
+        "SELECT -1L query_id, array(1F) vector, array(struct(-1D AS distance, 0L AS node)) beam, array(0L) frontier"
+    )
+    (walk,) = neighbours._walk(graph, start, 1, 2).collect()
+    assert [place.node for place in walk.beam] == [4, 3] and len(estimates) == 5
+
+
 def test_a_graph_too_sparse_to_walk_ends_in_an_exact_sweep(spark, tmp_path, monkeypatch):
     vectors = np.random.default_rng(3).integers(-3, 4, (600, 12)).astype(float)
     vectors[::7] = vectors[0]
