@@ -469,6 +469,7 @@ def _predicted_faces(lines: DataFrame, predictions: DataFrame, images: DataFrame
         return annotations.where(is_hot).join(predicted, "file_path").repartition("line_no")
 
     photos, annotations = crop_geometry(images), parse_annotations(lines).where(F.col("status") == "ok")
+    predictions = predictions.where(F.col("file_path").startswith(TRAIN_FOLDER))
     named = _with_photo_names(lines.where(F.col("source_file") == ANNOTATIONS)).select("file_path")
     hot_paths = [path for path in hot_keys(named.union(predictions.select("file_path")), "file_path") if path]
     is_hot = F.col("file_path").isin(hot_paths)
@@ -563,11 +564,13 @@ def landmark_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     point_no = F.col("point_no")
     error = _point_error(F.get("xs", point_no), F.get("ys", point_no), point_no)
-    quantiles = F.percentile_approx(F.hypot(error["x"], error["y"]), [0.5, 0.95], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("error", [0.5, 0.95], _QUANTILE_ACCURACY)
+    # With this many sketches Spark sorts their input rows, so a point's row must not carry its whole face along.
     return (
         _predicted_faces(lines, predictions, images)
         .select("*", F.inline("models"))
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))))
+        .select("point_no", "model_name", F.hypot(error["x"], error["y"]).alias("error"))
         .groupBy("point_no", "model_name")
         .agg(F.count("*").alias("n"), quantiles[0].alias("p50"), quantiles[1].alias("p95"))
         .select("model_name", "point_no", "n", "p50", "p95")

@@ -70,6 +70,13 @@ def test_predicted_points_cross_one_shuffle(spark, sample, configure, job):
     assert len([columns for columns in shuffled if re.search(r"\b(xs|ys|points|models)#", columns)]) == 1
 
 
+def test_errors_reach_their_sketches_without_the_points_of_their_face(spark, awkward):
+    quantiles = landmarks.landmark_error_quantiles(spark, awkward)
+    plan = spark._jvm.PythonSQLUtils.explainString(quantiles._jdf.queryExecution(), "formatted")
+    (sketched,) = re.findall(r"Input .*: (.*)\nKeys .*\nFunctions .*partial_percentile_approx", plan)
+    assert set(re.findall(r"(\w+)#", sketched)) == {"point_no", "model_name", "error"}
+
+
 def test_hashed_vectors_are_the_same_size_in_every_table_and_a_match_reads_few_shards(spark, sample, tmp_path):
     vectors = spark.read.parquet(f"{sample}/feature_vectors.parquet")
     model = hashing.HyperplaneLsh(numFeatures=32, numHashTables=4, bitsPerTable=8, indexShards=32).fit(vectors)
