@@ -12,13 +12,12 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import all_finite, spans
-from fitloom.functions.pictures import block_means, decode_png, render
+from fitloom.functions.pictures import block_means, edited, per_picture, render
 from fitloom.operators.components import local_stars
 from fitloom.operators.skew import broadcast_if_small
 from fitloom.plans.photos import with_crop_edits
@@ -48,6 +47,9 @@ MARKING_PROBABILITY = 0.05
 BOUNDS = ("x_min", "y_min", "x_max", "y_max")
 _GREY_SIDE = 4
 _CELL_ROWS_AT_ONCE = 32
+_SIZE_AND_GROUPS = """
+    height int, width int,
+    groups array<struct<det_no: int, peak: double, runs: array<struct<row: int, start: int, stop: int>>>>"""
 
 
 @dataclass(frozen=True)
@@ -156,12 +158,8 @@ def detect_plates(photos: DataFrame, detector: Network, above: float = 0.0) -> D
     and its ``quad``. A photo without any keeps one row, with a null ``det_no``.
     """
 
-    @F.arrow_udf("array<struct<det_no: int, peak: double, runs: array<struct<row: int, start: int, stop: int>>>>")
-    def groups_in(contents: pa.Array) -> pa.Array:
-        decoded = (decode_png(content.as_py()) for content in contents)
-        run = pa.struct(dict.fromkeys(("row", "start", "stop"), pa.int32()))
-        groups = pa.list_(pa.struct({"det_no": pa.int32(), "peak": pa.float64(), "runs": pa.list_(run)}))
-        return pa.array(([] if p is None else _marked_groups(cell_logits(detector, p)) for p in decoded), groups)
+    def size_and_groups(photo: np.ndarray) -> dict:
+        return {"height": len(photo), "width": photo.shape[1], "groups": _marked_groups(cell_logits(detector, photo))}
 
     def score(peak: Column) -> Column:
         return 1 / (1 + F.exp(-peak))
@@ -171,8 +169,8 @@ def detect_plates(photos: DataFrame, detector: Network, above: float = 0.0) -> D
         return F.array(*(_point(CELL_SIDE * x, CELL_SIDE * y) for x, y in ends))
 
     return (
-        with_sizes(photos)
-        .withColumn("groups", groups_in("content"))
+        photos.withColumn("groups", per_picture(_SIZE_AND_GROUPS, size_and_groups))
+        .withColumns({name: F.col("groups")[name] for name in ("height", "width", "groups")})
         .select("*", F.inline_outer(F.filter("groups", lambda group: score(group["peak"]) > above)))
         .withColumns({"score": score(F.col("peak")), "points": F.flatten(F.transform("runs", corner_points))})
         .withColumn("bbox", bounding_box(F.col("points")))
@@ -197,18 +195,28 @@ def recorded_plates(photos: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+def _step_logits(reader: Network, crop: np.ndarray) -> list[list[float]]:
+    return reader.logits(step_inputs(grey_values(crop))).tolist()
+
+
 def crop_logits(reader: Network, edits: str) -> Column:
     """The text network's scores by step for the crop that some edits make of a row's photo."""
-    return render("array<array<float>>", lambda crop: reader.logits(step_inputs(grey_values(crop))).tolist(), edits)
+    return render("array<array<float>>", lambda crop: _step_logits(reader, crop), edits)
 
 
 def _read_both_crops(plates: DataFrame, reader: Network, run_dir: str) -> DataFrame:
     """Replace the photos by the logits of both crops, checkpoint that, and list the unreadable photos."""
-    logits = {f"logits_{kind}": crop_logits(reader, f"{kind}_edits") for kind in ("box", "quad")}
+
+    def read_crops(photo: np.ndarray, crops: list[list[dict] | None]) -> list:
+        return [edits and _step_logits(reader, edited(photo, edits)) for edits in crops]
+
+    crops = F.when(F.coalesce("box_edits", "quad_edits").isNotNull(), F.array("box_edits", "quad_edits"))
+    logits = {f"logits_{kind}": F.get("logits", slot) for slot, kind in enumerate(("box", "quad"))}
     bounds = [F.col("bbox")[slot].alias(name) for slot, name in enumerate(BOUNDS)]
     ensure_checkpoint_dir(plates.sparkSession)
     read = (
         with_crop_edits(plates)
+        .withColumn("logits", per_picture("array<array<array<float>>>", read_crops, crops))
         .withColumns({"readable": F.col("width").isNotNull(), **logits})
         .select("file_path", "det_no", *bounds, "score", "corners", *logits, "readable")
         .checkpoint()

@@ -16,7 +16,7 @@ from fitloom.plans.plates import parse_marks, plate_reading, points_in_plates, r
 from fitloom.sources.photos import load_photos, with_sizes
 from fitloom.sources.schemas import PLATE_WEIGHTS
 from tests import plain_pictures as plain
-from tests.support import rows_of, stored_rows
+from tests.support import recorded_plans, rows_of, stored_rows
 
 
 def plain_outputs(network: Network, inputs: np.ndarray) -> np.ndarray:
@@ -144,6 +144,22 @@ def test_photos_become_the_plate_strings_of_a_plain_reading(spark, samples_dir,
     assert rows_of(in_two_steps) == [row[:2] + row[3:] for row in expected if row[4]]
 
 
+def test_a_photo_passes_through_python_once_to_be_searched_and_once_to_be_read(spark, tmp_path):
+    photo = np.zeros((12, 20, 3), np.uint8)
+    photo[2:8, 4:16] = 255
+    photos = spark.createDataFrame([("plate", encode_png(photo)), ("cut", b"")], ["file_path", "content"])
+    detector = Network(1, np.eye(28)[:, [12]], np.array([[20.0], [-10.0]]))
+    reader = Network(2, np.ones((193, 1)), np.ones((2, 23)))
+    with recorded_plans() as plans:
+        read = plate_networks._read_both_crops(plate_networks.detect_plates(photos, detector), reader, str(tmp_path))
+    assert plans[0].count(") ArrowEvalPython") == 2
+
+    cut, plate = sorted(read.collect())
+    assert (cut.readable, cut.logits_box, cut.logits_quad) == (False, None, None)
+    assert plate.logits_box == pytest.approx(plain_logits(reader, photo[2:8, 4:16]))
+    assert np.shape(plate.logits_quad) == (20, 23)
+
+
 def test_a_record_is_cropped_by_its_own_bbox_if_it_has_one(spark):
     outline = [[9, 5], [1, 5], [1, 1], [9, 1]]
     nums = [{"box": outline, "bbox": [0, 0, 12, 7]}, {"box": outline}, {"box": outline, "bbox": [1, 2]}]
