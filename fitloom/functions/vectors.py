@@ -144,6 +144,12 @@ class SparseRows:
         np.add.at(totals, (self.owners[ours], others.owners[theirs]), self.values[ours] * others.values[theirs])
         return totals
 
+    def leading_indices(self, share: float) -> pa.ListArray:
+        """Of each unit row, the indices from which on it still has at least this share of its squared length."""
+        sums = np.r_[0, np.cumsum(self.values**2)]
+        leads = sums[self.starts[1:]][self.owners] - sums[:-1] >= share
+        return pa.ListArray.from_arrays(np.r_[0, leads.cumsum()][self.starts].astype(np.int32), self.indices[leads])
+
 
 Rows = DenseRows | SparseRows
 

@@ -5,18 +5,23 @@ only the pairs that qualify leave the task. A member of a cell ``seeks`` partner
 ``offers`` itself as one, or both. A crowded cell is cut into tiles; every pair falls in exactly one, so no task grows
 with the cell and no candidate is lost. A pair that meets in several tables is reported by the first, which spares a
 shuffle to remove repeats. A shuffled row is just a vector; its other tables are computed again if it has a partner.
+
+The cells that a vector probes grow in number with the table. Close sparse vectors have a cheaper place to meet: the
+first entry that they share, which must be among the leading ones of both (Bayardo et al., WWW 2007). The hash tables
+still decide which of the pairs count, so the result is the same.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import Rows, unit_rows
-from fitloom.operators.hyperplanes import HashTables, bucket_codes
+from fitloom.functions.vectors import Rows, SparseRows, unit_rows
+from fitloom.operators.hyperplanes import HashTables, Sides, bucket_codes
 from fitloom.operators.skew import broadcast_if_small
 
 CELL_KEYS = ["table_no", "code"]
@@ -31,6 +36,8 @@ _PAIRS_PER_BATCH = 1 << 16
 _PIVOT_DISTANCES_AT_ONCE = 1 << 22
 # More than the rounding error of a few distances that are derived from cosines near 1.
 _CHORD_SLACK = 5e-7
+# Sparse vectors meet at their leading entries only if that takes at most this many copies of them.
+_MAX_ENTRY_COPIES = 8
 
 # Positions of seekers and of offers within a tile, and the distances between them.
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -86,24 +93,64 @@ def _cosines(units: Rows, seekers: np.ndarray, offers: np.ndarray) -> Iterator[t
         yield some, units[some].products(offered)
 
 
+def _close(units: Rows, buckets: Iterable[tuple[np.ndarray, np.ndarray]], threshold: float) -> Iterator[_Pairs]:
+    """In batches, the pairs of each bucket's seekers and offers that lie within ``threshold``, or all but on it."""
+    lowest_cosine, held, n_held = 1 - threshold - 10.0**-DISTANCE_DECIMALS, [], 0
+    for seekers, offers in buckets:
+        for some, cosines in _cosines(units, seekers, offers):
+            if len(cells := np.flatnonzero(cosines >= lowest_cosine)):
+                rows, columns = np.divmod(cells, len(offers))
+                held.append((some[rows], offers[columns], rounded_distances(cosines[rows, columns])))
+                n_held += len(cells)
+            if n_held >= _PAIRS_PER_BATCH:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, n_held = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 class _Tile:
     """The members of one tile as arrays in id order, so that comparing positions compares ids."""
 
     def __init__(self, members: pa.Table, tables: HashTables) -> None:
         members = members.sort_by("id")
         self.tables, self.table_no = tables, members["table_no"][0].as_py()
-        self.ids, self.budgets = members["id"].to_numpy(), members["budget"].to_numpy()
+        self.ids, self.members = members["id"].to_numpy(), members.drop_columns("packed")
         self.seekers, self.offers = (np.flatnonzero(members[role].to_numpy()) for role in ("seeks", "offers"))
         self.rows = tables.kind.unpack(members["packed"].to_numpy())
-        self.units, self.sides = unit_rows(self.rows), tables.sides(self.rows, self.table_no)
+        self.units = unit_rows(self.rows)
+
+    @cached_property
+    def sides(self) -> Sides:
+        return self.tables.sides(self.rows, self.table_no)
 
     def buckets(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each bucket, the seekers that probe it and its offers."""
-        planes = slice(self.tables.cell_bits, None)
-        visitors = _grouped(*self.sides.probes(self.seekers, self.budgets[self.seekers], planes)[:2])
+        planes, budgets = slice(self.tables.cell_bits, None), self.members["budget"].to_numpy()
+        visitors = _grouped(*self.sides.probes(self.seekers, budgets[self.seekers], planes)[:2])
         residents = _grouped(self.offers, bucket_codes(self.sides.signs[self.offers, planes]))
         return ((visitors[code], offers) for code, offers in residents.items() if code in visitors)
 
+    def entries(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each leading entry, the seekers and the offers that came for it."""
+        entries = self.members["entry"].to_numpy()
+        visitors, residents = (_grouped(side, entries[side]) for side in (self.seekers, self.offers))
+        return [(visitors[entry], offers) for entry, offers in residents.items() if entry in visitors]
+
+    def is_probed(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether each seeker probes the bucket of the offer beside it in any table, as it does that of its equals."""
+        packed = self.rows.pack().dictionary_encode()
+        ends = packed.indices.to_numpy()[np.stack([a, b])]
+        is_probed = ends[0] == ends[1]
+        if len(unequal := np.flatnonzero(~is_probed)):
+            involved, places = np.unique(ends[:, unequal], return_inverse=True)
+            rows = self.tables.kind.unpack(packed.dictionary.take(involved).to_pylist())
+            for table_no in range(len(self.tables)):
+                is_probed[unequal] |= self.tables.sides(rows, table_no).reach(*places)
+                if is_probed.all():
+                    break
+        return is_probed
+
     def first_meetings(self, a: np.ndarray, b: np.ndarray, distances: np.ndarray, mutual: bool = False) -> _Pairs:
         """The pairs that no earlier table brought together. If ``mutual``, once for both ways, the lower id first."""
         is_new = (a < b) | ~self.sides.reach(b, a) if mutual else np.ones(len(a), bool)
@@ -129,21 +176,9 @@ def _search_tiles(
 
 def close_pairs(members: DataFrame, tables: HashTables, tile_rows: int, threshold: float, mutual: bool) -> DataFrame:
     """``seeker_id, offer_id, distance`` of the probed pairs that are strictly closer than ``threshold``, once each."""
-    lowest_cosine = 1 - threshold - 10.0**-DISTANCE_DECIMALS
 
     def close_in_tile(tile: _Tile) -> Iterator[_Pairs]:
-        held, n_held = [], 0
-        for seekers, offers in tile.buckets():
-            for some, cosines in _cosines(tile.units, seekers, offers):
-                if len(cells := np.flatnonzero(cosines >= lowest_cosine)):
-                    rows, columns = np.divmod(cells, len(offers))
-                    held.append((some[rows], offers[columns], rounded_distances(cosines[rows, columns])))
-                    n_held += len(cells)
-                if n_held >= _PAIRS_PER_BATCH:
-                    yield tile.first_meetings(*map(np.concatenate, zip(*held)), mutual)
-                    held, n_held = [], 0
-        if held:
-            yield tile.first_meetings(*map(np.concatenate, zip(*held)), mutual)
+        return (tile.first_meetings(*pairs, mutual) for pairs in _close(tile.units, tile.buckets(), threshold))
 
     return _search_tiles(members, tables, tile_rows, close_in_tile).where(F.col("distance") < threshold)
 
@@ -219,3 +254,45 @@ def nearest_pairs(members: DataFrame, tables: HashTables, tile_rows: int, k: int
         yield tile.first_meetings(*nearest.pairs())
 
     return _search_tiles(members, tables, tile_rows, nearest_in_tile)
+
+
+def nearest_by_entries(
+    vectors: DataFrame, tables: HashTables, tile_rows: int, k: int, threshold: float
+) -> DataFrame | None:
+    """Probed pairs of sparse ``vectors``, some repeated, among which are each seeker's k nearest below ``threshold``.
+
+    The threshold must be below 1. Gives None if the vectors are too long, or their entries too common, for this to be
+    cheaper than sending them to their cells.
+    """
+
+    @F.arrow_udf("array<int>")
+    def leading(packed: pa.Array) -> pa.Array:
+        units = unit_rows(SparseRows.unpack(packed.to_numpy(False)))
+        return units.leading_indices((1 - threshold) ** 2 - _CHORD_SLACK)
+
+    def nearest_in_tile(tile: _Tile) -> Iterator[_Pairs]:
+        nearest, entries = NearestOffers(tile.units, k), tile.entries()
+        for seekers, offers in entries:
+            nearest.search(seekers, offers)
+        pairs = nearest.pairs()
+        a, b, distances = (part[pairs[2] < threshold] for part in pairs)
+        # The few seekers that do not probe one of their nearest go through all their close offers.
+        looks_on = np.bincount(a[~tile.is_probed(a, b)], minlength=len(tile.ids)) > 0
+        yield tuple(part[~looks_on[a]] for part in (a, b, distances))
+        again = ((seekers[looks_on[seekers]], offers) for seekers, offers in entries if looks_on[seekers].any())
+        for a, b, distances in _close(tile.units, again, threshold):
+            is_probed = tile.is_probed(a, b)
+            yield a[is_probed], b[is_probed], distances[is_probed]
+
+    members, size = vectors.select("*", F.posexplode(leading("packed")).alias("copy_no", "entry")), F.length("packed")
+    loads = members.groupBy("entry").agg(
+        F.count("*").alias("n_members"),
+        (F.count_if("seeks").cast("double") * F.count_if("offers")).alias("n_pairs"),
+        F.sum(size).alias("sent_bytes"),
+        F.sum(F.when(F.col("copy_no") == 0, size)).alias("own_bytes"),
+    )
+    n_members, n_pairs, sent_bytes, own_bytes = loads.agg(*(F.zeroifnull(F.sum(c)) for c in loads.columns[1:])).first()
+    if sent_bytes > _MAX_ENTRY_COPIES * own_bytes or n_pairs > CROWDED_BUCKET_ROWS * n_members:
+        return None
+    cell = {"table_no": F.lit(0), "code": F.pmod(F.xxhash64("entry"), F.lit(1 + n_members // tile_rows))}
+    return _search_tiles(members.drop("copy_no").withColumns(cell), tables, tile_rows, nearest_in_tile)

@@ -29,13 +29,23 @@ _TRIAL_MARGINS = np.linspace(0, 1.5, 16)
 _MULTIPLIER, _INCREMENT, _MODULUS = 25214903917, 11, 1 << 48
 
 
-def drawn_entries(draw_nos: np.ndarray, seed: int) -> np.ndarray:
-    """Any of a seed's draws, uniform in [-1, 1). The generator jumps to each in one step per bit of its number."""
-    n_steps, multiplier, increment = 2 * draw_nos.astype(np.uint64) + 1, _MULTIPLIER, _INCREMENT
-    high = np.full(draw_nos.shape, (seed ^ _MULTIPLIER) % _MODULUS, np.uint64)
+def _jumps(n_steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The factors and addends that take the generator so many steps on, worked out in one step per bit."""
+    n_steps, multiplier, increment = n_steps.astype(np.uint64), _MULTIPLIER, _INCREMENT
+    factors, addends = np.ones_like(n_steps), np.zeros_like(n_steps)
     while n_steps.any():
-        high, n_steps = np.where(n_steps & 1, (multiplier * high + increment) % _MODULUS, high), n_steps >> 1
+        bits, n_steps = n_steps & 1, n_steps >> 1
+        by = 1 + bits * (multiplier - 1)
+        factors, addends = by * factors, by * addends + bits * increment
         multiplier, increment = multiplier**2 % _MODULUS, (multiplier + 1) * increment % _MODULUS
+    return factors, addends
+
+
+def drawn_entries(draw_nos: np.ndarray, seed: int, offsets: np.ndarray | int = 0) -> np.ndarray:
+    """A seed's draws number ``draw_nos + offsets``, uniform in [-1, 1). Each term is jumped before they broadcast."""
+    high = (seed ^ _MULTIPLIER) % _MODULUS
+    for factors, addends in map(_jumps, (2 * draw_nos + 1, 2 * np.atleast_1d(offsets).astype(np.int64))):
+        high = (factors * high + addends) % _MODULUS
     low = (_MULTIPLIER * high + _INCREMENT) % _MODULUS
     return ((high >> 22 << 27) + (low >> 21)) / (1 << 52) - 1
 
@@ -56,7 +66,7 @@ class Planes:
 
     def columns(self, plane_nos: np.ndarray, indices: np.ndarray) -> np.ndarray:
         if self.matrix is None:
-            return drawn_entries(plane_nos[:, None] * self.width + indices, self.seed)
+            return drawn_entries(plane_nos[:, None] * self.width, self.seed, indices)
         return self.matrix[plane_nos[:, None], indices]
 
     def products(self, rows: Rows, plane_nos: np.ndarray | None = None) -> np.ndarray:

@@ -26,7 +26,8 @@ from pyspark.sql.types import IntegralType
 
 from fitloom.functions.arrays import all_finite, to_lists, to_matrix
 from fitloom.functions.vectors import DenseRows, Rows, SparseRows, pack_rows, rescaled, sparse_vector, unit_rows
-from fitloom.operators.bucket_search import CELL_KEYS, close_pairs, nearest_pairs, rounded_distances
+from fitloom.operators.bucket_search import CELL_KEYS, close_pairs, nearest_by_entries, nearest_pairs, rounded_distances
+from fitloom.operators.components import checkpoint_and_release
 from fitloom.operators.estimators import SAVED_STAGE, VECTOR, VectorStage
 from fitloom.operators.hyperplanes import (
     BUDGET,
@@ -248,10 +249,24 @@ class HyperplaneLshModel(Model, _LshParams):
         kind = SparseRows if self._holds_ml_vectors(dataset) else DenseRows
         return self._with_rows(dataset, kind).withColumn(self.getOutputCol(), self.signs(VECTOR, kind)).drop(VECTOR)
 
-    def _index(self, dataset: DataFrame, idCol: str, seeks: bool, offers: bool, by_bucket: bool = False) -> DataFrame:
-        """The usable vectors with their ``visits``: their own cell in each table and, if they seek, all they probe."""
+    def _identified(self, dataset: DataFrame, idCol: str, kind: type[Rows]) -> DataFrame:
         if not isinstance(dataset.schema[idCol].dataType, IntegralType):
             raise TypeError(f"id column {idCol!r} must hold integers")
+        return self._with_rows(dataset, kind).select(dataset[idCol].cast("bigint").alias("id"), VECTOR)
+
+    def _packed_sparse(self, dataset: DataFrame, idCol: str) -> DataFrame:
+        """``id, packed``: the usable vectors by their non-zero entries."""
+        width = self.getNumFeatures()
+
+        def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows, unusable = SparseRows.checked(batch[VECTOR], width)
+                yield pa.record_batch({"id": batch["id"], "packed": rescaled(rows).pack()}).filter(~unusable)
+
+        return self._identified(dataset, idCol, SparseRows).mapInArrow(pack_batches, "id bigint, packed binary")
+
+    def _index(self, dataset: DataFrame, idCol: str, seeks: bool, offers: bool, by_bucket: bool = False) -> DataFrame:
+        """The usable vectors with their ``visits``: their own cell in each table and, if they seek, all they probe."""
         tables = self.getHashTables()
         planes = slice(tables.bits if by_bucket else tables.cell_bits)
 
@@ -269,8 +284,7 @@ class HyperplaneLshModel(Model, _LshParams):
                 yield pa.record_batch({"id": batch["id"].filter(~unusable), "visits": visits, "packed": rows.pack()})
 
         return (
-            self._with_rows(dataset, tables.kind)
-            .select(dataset[idCol].cast("bigint").alias("id"), VECTOR)
+            self._identified(dataset, idCol, tables.kind)
             .mapInArrow(hash_batches, INDEX_SCHEMA)
             .withColumns({"seeks": F.lit(seeks), "offers": F.lit(offers)})
         )
@@ -365,12 +379,21 @@ class HyperplaneLshModel(Model, _LshParams):
         return self._close_pairs(members, threshold).toDF("new_id", "stored_id", "distance")
 
     def approxNeighborJoin(
-        self, keys: DataFrame, neighbors: DataFrame, k: int, idCol: str, skipSelf: bool = False
+        self,
+        keys: DataFrame,
+        neighbors: DataFrame,
+        k: int,
+        idCol: str,
+        skipSelf: bool = False,
+        threshold: float = math.inf,
     ) -> DataFrame:
         """``key_id, neighbour_id, distance, rank_no``: every key's ``k`` nearest probed vectors, lower id on ties.
 
         Among neighbours that point the same way only the lowest ids can ever rank, so the others are not compared, and
         a crowd of close ones is pruned by its distances to pivots. Neither changes the result.
+
+        Only neighbours closer than ``threshold`` count. Below 1, it lets short sparse vectors meet at an entry that
+        they share instead of travelling to every cell that they probe.
         """
         tables, n_wanted = self.getHashTables(), k + skipSelf
 
@@ -382,18 +405,34 @@ class HyperplaneLshModel(Model, _LshParams):
             rounded = replace(rows, values=np.rint(np.ldexp(unit_rows(rows).values, _DIRECTION_BITS)))
             return pc.binary_join_element_wise(rounded.pack(), pack_rows(codes), b"")
 
+        directed = {"direction": F.unhex(F.md5(direction("packed")))}
+        numbered = {"copy_no": F.row_number().over(Window.partitionBy("direction").orderBy("id"))}
+
+        def sparse_vectors() -> DataFrame:
+            """The vectors with their roles. In a self-join one row both seeks and offers."""
+            stored = checkpoint_and_release(self._packed_sparse(neighbors, idCol).withColumns(directed))
+            surplus = stored.withColumns(numbered).where(F.col("copy_no") == n_wanted + 1)
+            surplus, _ = broadcast_if_small(surplus.select("direction", F.col("id").alias("first_surplus")))
+            offers = F.coalesce(F.col("id") < F.col("first_surplus"), F.lit(True)).alias("offers")
+            vectors = stored.join(surplus, "direction", "left").select("id", "packed", offers)
+            if keys is neighbors:
+                return vectors.withColumn("seeks", F.lit(True))
+            seekers = checkpoint_and_release(self._packed_sparse(keys, idCol)).withColumn("offers", F.lit(False))
+            return vectors.where("offers").union(seekers).withColumn("seeks", ~F.col("offers"))
+
         ensure_checkpoint_dir(keys.sparkSession)
-        offered = (
-            self._index(neighbors, idCol, seeks=False, offers=True)
-            .withColumn("direction", F.md5(direction("packed")))
-            .withColumn("copy_no", F.row_number().over(Window.partitionBy("direction").orderBy("id")))
-            .where(F.col("copy_no") <= n_wanted)
-            .drop("direction", "copy_no")
-        )
-        members = _members(self._index(keys, idCol, seeks=True, offers=False).unionByName(offered).checkpoint())
-        pairs = nearest_pairs(members, tables, self.getTileRows(), n_wanted)
+        pairs, is_wanted = None, F.col("distance") < threshold
         if skipSelf:
-            pairs = pairs.where(F.col("seeker_id") != F.col("offer_id"))
+            is_wanted &= F.col("seeker_id") != F.col("offer_id")
+        if tables.kind is SparseRows and threshold < 1:
+            pairs = nearest_by_entries(sparse_vectors(), tables, self.getTileRows(), n_wanted, threshold)
+        if pairs is None:
+            offered = self._index(neighbors, idCol, seeks=False, offers=True).withColumns(directed)
+            offered = offered.withColumns(numbered).where(F.col("copy_no") <= n_wanted).drop(*directed, *numbered)
+            members = _members(self._index(keys, idCol, seeks=True, offers=False).unionByName(offered).checkpoint())
+            pairs = nearest_pairs(members, tables, self.getTileRows(), n_wanted).where(is_wanted)
+        else:
+            pairs = pairs.where(is_wanted).repartition("seeker_id").distinct()
         nearest_first = Window.partitionBy("seeker_id").orderBy("distance", "offer_id")
         ranked = pairs.withColumn("rank_no", F.row_number().over(nearest_first)).where(F.col("rank_no") <= k)
         return ranked.toDF("key_id", "neighbour_id", "distance", "rank_no")
@@ -453,13 +492,13 @@ def lsh_sparse_hash(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def nearest_baskets(spark: SparkSession, data_dir: str, threshold: float = MATCH_DISTANCE) -> DataFrame:
     """Match each order to the one whose basket has most nearly the same proportions, if any is within ``threshold``."""
-    ensure_checkpoint_dir(spark)
     lines = spark.read.schema(LINEITEM).parquet(f"{data_dir}/lineitem.parquet")
-    baskets = order_baskets(lines).where(F.col("n_entries") > 0).checkpoint()
+    baskets = order_baskets(lines).where(F.col("n_entries") > 0)
+    (n_baskets,) = checkpoint_and_release(baskets.groupBy().count()).first()
     lsh = HyperplaneLsh(inputCol="basket", numFeatures=BASKET_WIDTH, sparse=True)
-    model = lsh.tuneFor(baskets.count(), threshold, seekerShare=0.5).fit(baskets)
-    nearest = model.approxNeighborJoin(baskets, baskets, 1, "l_orderkey", skipSelf=True).drop("rank_no")
-    return nearest.where(F.col("distance") < threshold).toDF("l_orderkey", "nearest_order", "distance")
+    model = lsh.tuneFor(n_baskets, threshold, seekerShare=0.5).fit(baskets)
+    nearest = model.approxNeighborJoin(baskets, baskets, 1, "l_orderkey", skipSelf=True, threshold=threshold)
+    return nearest.drop("rank_no").toDF("l_orderkey", "nearest_order", "distance")
 
 
 def lsh_similarity_join(

@@ -13,7 +13,7 @@ from fitloom.operators.hyperplanes import drawn_entries
 from fitloom.plans import hashing
 from fitloom.plans.hashing import HyperplaneLsh, HyperplaneLshModel, cosine_distance, draw_planes, hash_distance
 from fitloom.streaming.jobs import stream_lsh_matches
-from tests.support import is_finite, rows_of, stored_rows
+from tests.support import is_finite, recorded_plans, rows_of, stored_rows
 
 PLANES = [[1, -1, 1, 1], [-1, 1, -1, 1], [1, 1, -1, -1]]
 
@@ -305,3 +305,37 @@ def test_nearest_baskets_are_truly_that_close_and_nearly_always_the_nearest(spar
     assert found == pytest.approx({pair: distances.get(pair) for pair in found}, abs=2e-9)
     nearest = truth.pairs(truth.nearest(close, 1))
     assert len(nearest.keys() & found.keys()) >= 0.97 * len(nearest) > 0
+
+
+@pytest.mark.parametrize(("n_entries", "threshold", "by_cells"), [(3, 0.3, False), (30, 0.45, True)])
+def test_sparse_neighbours_within_a_threshold_are_the_nearest_probed_ones(spark, n_entries, threshold, by_cells):
+    rng = np.random.default_rng(0)
+    matrix = rng.integers(1, 9, (300, 40)) * (rng.random((300, 40)) < n_entries / 40) * 1.0
+    matrix[:20] = matrix[20] * np.arange(1, 21)[:, None]
+    units = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
+    truth = AllPairs(np.arange(300), matrix, np.ones(300, bool), np.round(1 - units @ units.T, 9))
+    vectors = [Vectors.sparse(40, row.nonzero()[0], row[row != 0]) for row in matrix]
+    rows = spark.createDataFrame(list(enumerate(vectors)), ["id", "features"])
+    model = HyperplaneLsh(numHashTables=2, bitsPerTable=9, probeMargin=0.4, sparse=True, tileRows=16).fit(rows)
+    with recorded_plans() as plans:
+        found = model.approxNeighborJoin(rows, rows, 2, "id", skipSelf=True, threshold=threshold)
+
+    close = (truth.distances < threshold) & ~np.eye(300, dtype=bool)
+    expected = truth.nearest(close & truth.probed(model), 2)
+    assert (expected != truth.nearest(close, 2)).any()
+    assert found_pairs(found) == pytest.approx(truth.pairs(expected), abs=2e-9)
+    assert any("visits#" in plan for plan in plans) == by_cells
+
+    across = (truth.distances < threshold) & np.outer(truth.ids % 2 == 0, truth.ids % 2 == 1) & truth.probed(model)
+    found = model.approxNeighborJoin(rows.where("id % 2 = 0"), rows.where("id % 2 = 1"), 2, "id", threshold=threshold)
+    assert found_pairs(found) == pytest.approx(truth.pairs(truth.nearest(across, 2)), abs=2e-9)
+
+
+def test_baskets_are_not_copied_to_every_cell_that_they_probe(spark, tmp_path):
+    lines = [(1, 7, 1.0), (1, 9, 30.0), (2, 9, 5.0), (3, 7, 2.0), (4, None, 1.0)]
+    spark.createDataFrame(lines, hashing.LINEITEM).write.parquet(f"{tmp_path}/lineitem.parquet")
+    with recorded_plans() as plans:
+        nearest = hashing.nearest_baskets(spark, str(tmp_path)).checkpoint()
+    distance = round(1 - 30 / np.sqrt(901), 9)
+    assert rows_of(nearest) == [(1, 2, distance), (2, 1, distance)]
+    assert not any("visits#" in plan for plan in plans)
