@@ -46,7 +46,8 @@ CELL_SIDE = 2
 MARKING_PROBABILITY = 0.05
 BOUNDS = ("x_min", "y_min", "x_max", "y_max")
 _GREY_SIDE = 4
-_CELL_ROWS_AT_ONCE = 32
+# Few enough to stay in the processor's cache.
+_CELLS_AT_ONCE = 8000
 _SIZE_AND_GROUPS = """
     height int, width int,
     groups array<struct<det_no: int, peak: double, runs: array<struct<row: int, start: int, stop: int>>>>"""
@@ -89,15 +90,34 @@ def newest_network(checkpoints: DataFrame, name: str, seed: int = 0) -> Network:
     return Network(saved.model_id, hidden, output)
 
 
+def cell_sums(pixels: np.ndarray) -> np.ndarray:
+    """The sum of each cell's pixels by channel, row and column, framed by empty cells."""
+    height, width = (side - side % CELL_SIDE for side in pixels.shape[:2])
+    bands = np.add(pixels[0:height:CELL_SIDE], pixels[1:height:CELL_SIDE], dtype=np.uint16)
+    sums = np.zeros((pixels.shape[2], height // CELL_SIDE + 2, width // CELL_SIDE + 2), np.uint16)
+    for channel, plane in zip(np.moveaxis(bands, 2, 0), sums):
+        np.add(channel[:, 0:width:CELL_SIDE], channel[:, 1:width:CELL_SIDE], out=plane[1:-1, 1:-1])
+    return sums
+
+
 def cell_logits(detector: Network, photo: np.ndarray) -> np.ndarray:
-    """The detector's outputs by row and column of cells."""
-    cells = np.pad(block_means(photo, CELL_SIDE) / 255, ((1, 1), (1, 1), (0, 0)))
-    logits = np.empty((len(cells) - 2, cells.shape[1] - 2))
-    for top in range(0, len(logits) if logits.size else 0, _CELL_ROWS_AT_ONCE):
-        windows = sliding_window_view(cells[top : top + _CELL_ROWS_AT_ONCE + 2], (3, 3, 3))
-        band = detector.logits(windows.reshape(-1, len(detector.hidden) - 1))
-        logits[top : top + _CELL_ROWS_AT_ONCE] = band.reshape(-1, logits.shape[1])
-    return logits
+    """The detector's outputs by row and column of cells.
+
+    With the rows of cells laid end to end, each input is the same line shifted, so no cell's inputs are gathered.
+    """
+    sums = cell_sums(photo)
+    lines, stride = sums.reshape(3, -1), sums.shape[2]
+    weights = np.hsplit(detector.hidden[:-1].T.copy() / (255 * CELL_SIDE**2), 3)
+    logits = np.empty(lines.shape[1] - 2 * stride)
+    for start in range(0, len(logits) - 2, _CELLS_AT_ONCE):
+        n_cells = min(_CELLS_AT_ONCE, len(logits) - 2 - start)
+        beside = np.concatenate([lines[:, start + x :][:, : n_cells + 2 * stride] for x in range(3)], dtype=float)
+        hidden = weights[0] @ beside[:, :n_cells]
+        for y in (1, 2):
+            hidden += weights[y] @ beside[:, y * stride :][:, :n_cells]
+        hidden += detector.hidden[-1, :, None]
+        logits[start : start + n_cells] = detector.output[:-1, 0] @ hidden.clip(0, np.inf) + detector.output[-1, 0]
+    return logits.reshape(-1, stride)[:, :-2]
 
 
 def grey_values(crop: np.ndarray) -> np.ndarray:

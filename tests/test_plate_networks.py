@@ -76,6 +76,16 @@ def test_cells_that_touch_by_sides_or_corners_become_one_detection(spark):
     assert [row[0] for row in rows if row[1] is None] == ["cut", "dark", "tiny"]
 
 
+@pytest.mark.parametrize("size", [(2, 2), (3, 9), (301, 403), (5, 20_001)])
+def test_every_cell_is_scored_without_gathering_its_inputs(monkeypatch, size):
+    rng = np.random.default_rng(0)
+    detector = Network(1, rng.normal(size=(28, 5)), rng.normal(size=(6, 1)))
+    photo = rng.integers(256, size=(*size, 3), dtype=np.uint8)
+    monkeypatch.setattr(plate_networks, "sliding_window_view", None)
+    probabilities = 1 / (1 + np.exp(-plate_networks.cell_logits(detector, photo)))
+    np.testing.assert_allclose(probabilities, plain_probabilities(detector, photo), rtol=1e-10, strict=True)
+
+
 def test_the_newest_usable_checkpoint_is_taken(spark):
     sound = ([0.5] * 27, [0.0], [1.0], [0.0])
     rows = [(1, "detector", *sound), (2, "detector", *sound), (3, "detector", *sound[:3], [float("nan")])]
