@@ -126,8 +126,9 @@ def grey_values(crop: np.ndarray) -> np.ndarray:
 
 
 def step_inputs(grey: np.ndarray) -> np.ndarray:
-    """The text network's inputs by step."""
-    return sliding_window_view(np.pad(grey, ((0, 0), (4, 4))), (len(grey), 12))[0, ::4].reshape(N_STEPS, -1)
+    """The text network's inputs by step, for one crop or a stack of them."""
+    framed = np.pad(grey, [*[(0, 0)] * (grey.ndim - 1), (4, 4)])
+    return sliding_window_view(framed, 12, axis=-1)[..., ::4, :].swapaxes(-3, -2).reshape(*grey.shape[:-2], N_STEPS, -1)
 
 
 def _marked_groups(logits: np.ndarray) -> list[dict]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import sum_batches
-from fitloom.functions.pictures import block_means, decode_png, render
+from fitloom.functions.pictures import edited, per_picture
 from fitloom.operators.ordering import positional_split
 from fitloom.operators.skew import broadcast_if_small
 from fitloom.plans.photos import annotated_crops
@@ -27,6 +27,7 @@ from fitloom.plans.plate_networks import (
     CELL_SIDE,
     LAYER_SIZES,
     Network,
+    cell_sums,
     crop_logits,
     detect_plates,
     grey_values,
@@ -43,26 +44,33 @@ EPOCHS = 14
 LIKELY_SCORE = 0.5
 METRICS_SCHEMA = "network string, epoch_no int, n_trained bigint, train_loss double, val_loss double, is_saved boolean"
 _PREDICTIONS_SCHEMA = "mark_id bigint, file_path string, boxes array<array<int>>, texts array<string>"
+_EXAMPLES_TYPE = """
+    array<struct<network: string, n_rows: int, packed: binary, counts: binary, plate_no: int, seq: array<int>>>"""
 _START_DEVIATION = 0.01
 _DAMPING = 1e-3
 # Each layer's step assumes that the other stands still, so the hidden one takes only this share of its own.
 _HIDDEN_STEP_SHARE = 0.1
+_CROPS_AT_ONCE = 64
+# Arbitrary odd factors that mix the seven words of a window into one sort key.
+_WINDOW_MIXERS = np.random.default_rng(0).integers(1 << 63, size=7, dtype=np.uint64) | 1
 
 
 class Fit(NamedTuple):
-    """A network on one example: rows of inputs, how often each occurs, the summed loss, and two probabilities."""
+    """A network on some examples: rows of inputs and features, their counts, the summed loss, two probabilities."""
 
     inputs: np.ndarray
+    features: np.ndarray
     counts: np.ndarray
     loss: float
     predicted: np.ndarray
     targets: np.ndarray
 
 
-def ctc_posteriors(log_probabilities: np.ndarray, classes: list[int]) -> tuple[float, np.ndarray]:
+def ctc_posteriors(log_probabilities: np.ndarray, classes: list) -> tuple[np.ndarray, np.ndarray]:
     """The log probability that the steps spell ``classes``, and each step's class probabilities given that they do.
 
-    This is the forward-backward algorithm of Graves et al. (2006), over the classes with blanks around each.
+    This is the forward-backward algorithm of Graves et al. (2006), over the classes with blanks around each. Texts of
+    one length may be stacked along a first axis.
     """
 
     def paths_into(emitted: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -75,21 +83,56 @@ def ctc_posteriors(log_probabilities: np.ndarray, classes: list[int]) -> tuple[f
             paths[step, 2:] = np.logaddexp(paths[step, 2:], before[:-2] + skip_cost)
         return paths
 
-    labels = np.zeros(2 * len(classes) + 1, int)
-    labels[1::2] = classes
-    emitted = log_probabilities[:, labels]
-    through = paths_into(emitted, labels) + emitted + np.flip(paths_into(np.flip(emitted), labels[::-1]))
+    *n_texts, length = np.shape(classes)
+    labels = np.zeros((*n_texts, 2 * length + 1), int)
+    labels[..., 1::2] = classes
+    # By step, label and text.
+    emitted = np.take_along_axis(log_probabilities, labels[..., None, :], axis=-1).T.swapaxes(0, 1).copy()
+    through = paths_into(emitted, labels.T) + emitted + paths_into(emitted[::-1, ::-1], labels.T[::-1])[::-1, ::-1]
     total = np.logaddexp.reduce(through[0])
-    return total, np.exp(through - total) @ np.eye(log_probabilities.shape[1])[labels]
+    return total, np.exp(through - total).swapaxes(0, 1).T.copy() @ np.eye(log_probabilities.shape[-1])[labels]
+
+
+def _windows(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 27 colour sums around each cell and its own mask sum, and how many cells each such row stands for.
+
+    A cell whose surroundings equal those of the cell above is counted with that one instead of being listed again.
+    """
+    differs = cells[1:] != cells[:-1]
+    differs = differs[:, :-2] | differs[:, 1:-1] | differs[:, 2:]
+    is_new = np.vstack([np.ones_like(differs[:1]), differs[:-2] | differs[1:-1] | differs[2:]])
+    places = np.flatnonzero(is_new.T)
+    columns, rows = np.divmod(places, len(is_new))
+    sums = sliding_window_view(cells, (3, 3))[rows, columns].reshape(-1, 9).view(np.uint16)
+    slots = np.arange(36).reshape(9, 4)
+    return sums.take([*slots[:, :3].flat, slots[4, 3]], axis=1), np.diff(places, append=is_new.size)
 
 
 def pack_cells(photo: np.ndarray, runs: list[dict]) -> dict:
-    """A photo as the sums over each cell of red, green, blue and the plates' mask, framed by empty cells."""
-    mask = np.zeros(photo.shape[:2], np.uint8)
-    for run in runs:
-        mask[run["y"], run["x_from"] : run["x_to"]] = 1
-    sums = np.pad(block_means(np.dstack([photo, mask]), CELL_SIDE) * CELL_SIDE**2, ((1, 1), (1, 1), (0, 0)))
-    return {"n_rows": len(sums), "packed": zlib.compress(sums.astype(np.uint16).tobytes(), 1)}
+    """A photo as the sums over each cell of red, green, blue and the plates' mask, in the smaller of two forms.
+
+    One is its distinct windows with their ``counts``, which no epoch then has to find again. The other, without counts,
+    is the cells themselves, framed by empty ones.
+    """
+    colours = cell_sums(photo)
+    sums = np.zeros((*colours.shape[1:], 4), np.uint16)
+    sums[..., 0], sums[..., 1], sums[..., 2] = colours
+    if runs:
+        mask = np.zeros((*photo.shape[:2], 1), np.uint8)
+        for run in runs:
+            mask[run["y"], run["x_from"] : run["x_to"]] = 1
+        top, bottom = (end(run["y"] for run in runs) // CELL_SIDE for end in (min, max))
+        (covered,) = cell_sums(mask[CELL_SIDE * top : CELL_SIDE * (bottom + 1)])
+        sums[top : top + len(covered), :, 3] = covered
+
+    windows, counts = _windows(sums.view(np.uint64)[..., 0])
+    order = np.argsort(windows.view(np.uint64) @ _WINDOW_MIXERS)
+    words = windows.view(np.uint64).take(order, axis=0)
+    firsts = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]).any(axis=1)])
+    distinct, counts = words[firsts], np.add.reduceat(counts[order], firsts).astype(np.uint32)
+    if distinct.nbytes + counts.nbytes < sums.nbytes:
+        return {"n_rows": len(distinct), "packed": zlib.compress(distinct, 1), "counts": zlib.compress(counts, 1)}
+    return {"n_rows": len(sums), "packed": zlib.compress(sums, 1), "counts": None}
 
 
 def pack_grey(crop: np.ndarray) -> dict:
@@ -98,41 +141,47 @@ def pack_grey(crop: np.ndarray) -> dict:
 
 
 def detector_fit(detector: Network, example: dict) -> Fit:
-    """The cross-entropy of all cells of a photo against the share of their pixels that its plates cover.
-
-    A cell whose surroundings equal those of the cell above is counted with that one instead of being computed again.
-    """
-    cells = np.frombuffer(zlib.decompress(example["packed"]), np.uint64).reshape(example["n_rows"], -1)
-    differs = cells[1:] != cells[:-1]
-    differs = differs[:, :-2] | differs[:, 1:-1] | differs[:, 2:]
-    is_new = np.vstack([np.ones_like(differs[:1]), differs[:-2] | differs[1:-1] | differs[2:]])
-    places = np.flatnonzero(is_new.T)
-    columns, rows = np.divmod(places, len(is_new))
-    means = sliding_window_view(cells, (3, 3))[rows, columns].reshape(-1, 9, 1).view(np.uint16) / CELL_SIDE**2
-
-    inputs, targets = means[..., :3].reshape(len(means), -1) / 255, means[:, 4, 3:]
-    logits, counts = detector.logits(inputs), np.diff(places, append=is_new.size)[:, None]
+    """The cross-entropy of all cells of a photo against the share of their pixels that its plates cover."""
+    words = np.frombuffer(zlib.decompress(example["packed"]), np.uint64).reshape(example["n_rows"], -1)
+    if example["counts"] is None:
+        windows, counts = _windows(words)
+    else:
+        windows, counts = words.view(np.uint16), np.frombuffer(zlib.decompress(example["counts"]), np.uint32)
+
+    inputs, targets = windows[:, :-1] / (255 * CELL_SIDE**2), windows[:, -1:] / CELL_SIDE**2
+    features, counts = detector.features(inputs), counts[:, None]
+    logits = features @ detector.output
     softplus = np.logaddexp(0, logits)
-    return Fit(inputs, counts, (counts * (softplus - targets * logits)).sum(), np.exp(logits - softplus), targets)
+    loss = (counts * (softplus - targets * logits)).sum()
+    return Fit(inputs, features, counts, loss, np.exp(logits - softplus), targets)
 
 
-def reader_fit(reader: Network, example: dict) -> Fit:
-    """The negative log probability of a crop's text."""
-    inputs = step_inputs(np.frombuffer(example["packed"], np.float32).reshape(example["n_rows"], -1))
-    logits = reader.logits(inputs)
-    log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-    log_likelihood, targets = ctc_posteriors(log_probabilities, example["seq"])
-    return Fit(inputs, np.ones((N_STEPS, 1)), -log_likelihood, np.exp(log_probabilities), targets)
+def reader_fit(reader: Network, *examples: dict) -> Fit:
+    """The negative log probability of some crops' texts."""
+    greys = np.stack([np.frombuffer(crop["packed"], np.float32).reshape(crop["n_rows"], -1) for crop in examples])
+    inputs = step_inputs(greys).reshape(len(examples) * N_STEPS, -1).astype(float)
+    features = reader.features(inputs)
+    logits = features @ reader.output
+    logits -= logits.max(axis=1, keepdims=True)
+    log_probabilities = logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+    by_crop = log_probabilities.reshape(len(examples), N_STEPS, -1)
+    lengths, targets, loss = np.array([len(crop["seq"]) for crop in examples]), np.empty_like(by_crop), 0.0
+    for alike in (np.flatnonzero(lengths == length) for length in np.unique(lengths)):
+        log_likelihoods, targets[alike] = ctc_posteriors(by_crop[alike], [examples[i]["seq"] for i in alike])
+        loss -= log_likelihoods.sum()
+    counts = np.ones((len(inputs), 1))
+    return Fit(inputs, features, counts, loss, np.exp(log_probabilities), targets.reshape(logits.shape))
 
 
 def layer_sums(network: Network, fit: Fit) -> list[np.ndarray]:
     """Per layer, the products of its inputs weighted by the outputs' uncertainty, and beside them its gradient."""
-    inputs, features = np.pad(fit.inputs, ((0, 0), (0, 1)), constant_values=1), network.features(fit.inputs)
-    uncertainty = fit.counts * (fit.predicted * (1 - fit.predicted)).max(axis=1, keepdims=True)
+    inputs, features = np.hstack([fit.inputs, np.ones((len(fit.inputs), 1))]), fit.features
+    deviation = np.sqrt(fit.counts * (fit.predicted * (1 - fit.predicted)).max(axis=1, keepdims=True))
     errors = fit.counts * (fit.predicted - fit.targets)
     hidden_errors = errors @ network.output[:-1].T * (features[:, :-1] > 0)
-    layers = ((inputs, hidden_errors), (features, errors))
-    return [taken.T @ np.hstack([uncertainty * taken, blamed]) for taken, blamed in layers]
+    layers = ((inputs, deviation * inputs, hidden_errors), (features, deviation * features, errors))
+    return [np.hstack([weighted.T @ weighted, taken.T @ blamed]) for taken, weighted, blamed in layers]
 
 
 @dataclass
@@ -140,7 +189,8 @@ class _Training:
     """One network's course through the epochs. A step that raises the training loss is taken back and shortened."""
 
     network: Network
-    fit: Callable[[Network, dict], Fit]
+    fit: Callable[..., Fit]
+    n_at_once: int
     log: list[tuple] = field(default_factory=list)
 
     def __post_init__(self) -> None:
@@ -151,11 +201,14 @@ class _Training:
         """The loss and the number of outputs of each split, followed by the layers' sums over the training rows."""
         losses = np.zeros((2, 2))
         layers = [np.zeros((len(layer), sum(layer.shape))) for layer in (self.network.hidden, self.network.output)]
-        for example in (row.as_py() for row in examples.to_struct_array()):
-            fit, is_val = self.fit(self.network, example), example["split_name"] == "val"
-            losses[int(is_val)] += fit.loss, fit.counts.sum()
-            if not is_val:
-                layers = list(map(np.add, layers, layer_sums(self.network, fit)))
+        is_val = examples["split_name"].to_numpy(False) == "val"
+        for split_no, places in enumerate(map(np.flatnonzero, (~is_val, is_val))):
+            split = examples.take(places)
+            for start in range(0, len(split), self.n_at_once):
+                fit = self.fit(self.network, *split[start : start + self.n_at_once].to_pylist())
+                losses[split_no] += fit.loss, fit.counts.sum()
+                if split_no == 0:
+                    layers = list(map(np.add, layers, layer_sums(self.network, fit)))
         return np.concatenate([losses, *layers], axis=None)
 
     def advance(self, sums: np.ndarray) -> None:
@@ -182,14 +235,15 @@ class _Training:
 
 def train_networks(examples: DataFrame, networks: dict[str, Network], epochs: int) -> dict[str, _Training]:
     """Train each network on its 'train' examples and note its best epoch by the 'val' ones. Epoch 0 is the start."""
-    fits = {"detector": detector_fit, "text": reader_fit}
-    trainings = {name: _Training(networks[name], fit) for name, fit in fits.items()}
+    fits = {"detector": (detector_fit, 1), "text": (reader_fit, _CROPS_AT_ONCE)}
+    trainings = {name: _Training(networks[name], *fit) for name, fit in fits.items()}
 
     def sums_of(batch: pa.RecordBatch) -> list[np.ndarray]:
         names = batch["network"].to_numpy(False)
         return [training.sums_of(batch.filter(names == name)) for name, training in trainings.items()]
 
-    n_detector_sums = len(sums_of(pa.record_batch({"network": pa.array([], pa.string())}))[0])
+    no_examples = pa.record_batch(dict.fromkeys(("network", "split_name"), pa.array([], pa.string())))
+    n_detector_sums = len(sums_of(no_examples)[0])
     for _ in range(epochs + 1):
         if (sums := sum_batches(examples, lambda batch: np.concatenate(sums_of(batch)))) is not None:
             for training, own in zip(trainings.values(), np.split(sums, [n_detector_sums])):
@@ -215,14 +269,15 @@ def _usable_records(marks: DataFrame, photos: DataFrame, run_dir: str) -> DataFr
 def _examples(records: DataFrame, photos: DataFrame, alphabet: str, run_dir: str) -> DataFrame:
     """What each ``network`` learns from, checkpointed. Plates that the text network cannot learn from are reported."""
 
-    @F.arrow_udf("n_rows int, packed binary")
-    def cells(contents: pa.Array, masks: pa.Array) -> pa.Array:
-        packed = (pack_cells(decode_png(content.as_py()), runs.as_py()) for content, runs in zip(contents, masks))
-        return pa.array(packed, pa.struct({"n_rows": pa.int32(), "packed": pa.binary()}))
+    def examples_of(photo: np.ndarray, wanted: dict) -> list[dict]:
+        examples = [] if wanted["runs"] is None else [{"network": "detector", **pack_cells(photo, wanted["runs"])}]
+        for crop in wanted["crops"] or ():
+            grey = pack_grey(edited(photo, crop["edits"]))
+            examples.append({"network": "text", "plate_no": crop["plate_no"], "seq": crop["seq"], **grey})
+        return examples
 
     sizes = records.where(F.least("width", "height") >= CELL_SIDE).select("file_path", "width", "height")
-    targets, _ = broadcast_if_small(detector_targets(records.drop("width", "height"), sizes, "split_name"))
-    for_detector = photos.join(targets, "file_path").withColumn("example", cells("content", F.flatten("masks")))
+    masks = detector_targets(records.drop("width", "height"), sizes).select("mark_id", F.flatten("masks").alias("runs"))
 
     n_repeats = F.regexp_count("text", F.lit(r"(.)(?=\1)"))
     text_fault = (
@@ -230,19 +285,25 @@ def _examples(records: DataFrame, photos: DataFrame, alphabet: str, run_dir: str
         .when(F.array_contains(encode_text("text", alphabet), 0), "outside_alphabet")
         .when(F.length("text") + n_repeats > N_STEPS, "too_long")
     )
-    for_reader = (
-        annotated_crops(photos.join(broadcast_if_small(records)[0], "file_path"))
+    crop = F.struct("plate_no", "kind", "edits", encode_text("text", alphabet).alias("seq"))
+    crops = (
+        annotated_crops(records)
         .where(text_fault.isNull() & F.col("edits").isNotNull())
-        .withColumns({"example": render("n_rows int, packed binary", pack_grey), "seq": encode_text("text", alphabet)})
+        .select("mark_id", crop.alias("crop"))
+        .groupBy("mark_id")
+        .agg(F.sort_array(F.collect_list("crop")).alias("crops"))
     )
+    wanted = records.join(masks, "mark_id", "left").join(crops, "mark_id", "left")
+    wanted, _ = broadcast_if_small(wanted.select("file_path", "mark_id", "split_name", "runs", "crops"))
     # The number of partitions is given, or adaptive execution would merge rows that are small but costly.
     n_tasks = int(photos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = ["mark_id", "split_name", "example.*"]
     examples = (
-        for_reader.select(F.lit("text").alias("network"), *shared, "plate_no", "seq")
-        .unionByName(for_detector.select(F.lit("detector").alias("network"), *shared), allowMissingColumns=True)
+        photos.join(wanted, "file_path")
+        .withColumn("examples", per_picture(_EXAMPLES_TYPE, examples_of, F.struct("runs", "crops")))
+        .select("mark_id", "split_name", F.inline_outer("examples"))
         .repartition(n_tasks, "mark_id", "plate_no")
         .checkpoint()
+        .where(F.col("network").isNotNull())
     )
 
     entry_nos = F.explode(F.sequence(F.lit(0), F.col("n_plates") - 1)).alias("plate_no")

@@ -208,6 +208,31 @@ def test_the_gradients_of_both_layers_equal_finite_differences(name):
             assert np.vdot(sums[:, len(weights) :], nudge) == pytest.approx((above - below) / 2, rel=1e-4)
 
 
+def test_crops_that_are_fitted_together_give_the_sums_of_single_ones():
+    rng = np.random.default_rng(0)
+    reader = Network(None, rng.normal(0, 0.2, (193, 5)), rng.normal(0, 0.5, (6, 23)))
+    texts = [[3, 3, 7], [], [1, 2, 1], [5], [22, 4, 4, 9, 1]]
+    crops = [plate_training.pack_grey(rng.integers(256, size=(64, 320, 3))) | {"seq": seq} for seq in texts]
+    together, singles = plate_training.reader_fit(reader, *crops), [plate_training.reader_fit(reader, c) for c in crops]
+    assert together.loss == pytest.approx(sum(fit.loss for fit in singles))
+    for whole, *parts in zip(*(plate_training.layer_sums(reader, fit) for fit in (together, *singles))):
+        np.testing.assert_allclose(whole, sum(parts), atol=1e-9)
+
+
+@pytest.mark.parametrize("n_tiles", [1, 16], ids=["noise", "tiled wall"])
+def test_every_cell_counts_and_equal_windows_are_found_before_the_epochs(n_tiles):
+    rng = np.random.default_rng(0)
+    detector = Network(None, rng.normal(0, 0.2, (28, 5)), rng.normal(0, 0.5, (6, 1)))
+    tile = rng.integers(256, size=(96 // n_tiles, 96 // n_tiles, 3), dtype=np.uint8)
+    photo, inside = np.tile(tile, (n_tiles, n_tiles, 1))[:95], np.zeros((47, 48))
+    inside[44, 1:5], inside[45:, 1:5] = 0.5, 1
+    example = plate_training.pack_cells(photo, [{"y": y, "x_from": 2, "x_to": 10} for y in range(89, 95)])
+    fit, p = plate_training.detector_fit(detector, example), plain_probabilities(detector, photo)
+    assert fit.loss == pytest.approx(-(inside * np.log(p) + (1 - inside) * np.log1p(-p)).sum())
+    assert fit.counts.sum() == inside.size
+    assert len(fit.inputs) == inside.size if n_tiles == 1 else len(fit.inputs) < 50
+
+
 def test_trained_networks_find_and_read_held_out_plates(spark, large_sample, tmp_path):
     predictions = plate_training.plate_network_training(spark, large_sample, str(tmp_path))
     annotations = parse_marks(spark.read.parquet(f"{large_sample}/plate_marks.parquet"))
