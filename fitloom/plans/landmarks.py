@@ -604,9 +604,8 @@ def predict_from_pixels(pixels: str, load_model: Callable[[], BatchModel], batch
     def outputs(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
         for chunk in chunks:
-            inputs = (to_matrix(chunk, N_PIXEL_ENTRIES) / 255 - 0.5) / 0.5
-            for start in range(0, len(inputs), batch_size):
-                batch = inputs[start : start + batch_size]
+            for start in range(0, len(chunk), batch_size):
+                batch = (to_matrix(chunk.slice(start, batch_size), N_PIXEL_ENTRIES) / 255 - 0.5) / 0.5
                 yield to_lists(np.asarray(model(batch), dtype=np.float64).reshape(len(batch), -1))
 
     return outputs(pixels)

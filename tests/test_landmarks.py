@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import sum_batches
 from fitloom.operators.least_squares import Schedule, load_checkpoint, train_linear_layer
 from fitloom.plans import landmarks
 from fitloom.plans.landmarks_sql import CROPPED_POINTS, POINT_ERRORS
@@ -226,3 +227,11 @@ def test_training_copes_with_few_samples_and_with_none(spark, awkward, empty):
     assert len(predicted) == len(annotated_points(awkward).query("split_name == 'val'")) > 0
     assert np.isfinite(predicted[["x", "y"]]).all(axis=None)
     assert landmarks.landmark_model_training(spark, empty).isEmpty()
+
+
+def test_wide_examples_are_summed_a_few_megabytes_at_a_time(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    faces = spark.range(5000, numPartitions=1).select(F.array_repeat(F.col("id").cast("smallint"), 1942))
+    before = spark.conf.get(setting)
+    n_rows, n_large = sum_batches(faces, lambda batch: np.array([len(batch), batch.nbytes > 8 << 20], float))
+    assert (n_rows, n_large, spark.conf.get(setting)) == (5000, 0, before)
