@@ -55,6 +55,10 @@ class DenseRows:
     def unpack(cls, packed: list[bytes]) -> Self:
         return cls(np.frombuffer(b"".join(packed), np.float64).reshape(len(packed), -1))
 
+    @classmethod
+    def stacked(cls, parts: list[Self]) -> Self:
+        return cls(np.concatenate([part.values for part in parts]))
+
     def pack(self) -> pa.BinaryArray:
         return pack_rows(self.values + 0.0)
 
@@ -103,6 +107,11 @@ class SparseRows:
         entries = np.frombuffer(b"".join(packed), _ENTRY)
         return cls(np.cumsum([0, *map(len, packed)]) // _ENTRY.itemsize, entries["index"], entries["value"])
 
+    @classmethod
+    def stacked(cls, parts: list[Self]) -> Self:
+        lengths, indices, values = map(np.concatenate, zip(*((np.diff(p.starts), p.indices, p.values) for p in parts)))
+        return cls(np.r_[0, lengths.cumsum()], indices, values)
+
     def pack(self) -> pa.BinaryArray:
         entries = np.rec.fromarrays([self.indices, self.values], _ENTRY).tobytes()
         offsets = (self.starts * _ENTRY.itemsize).astype(np.int32)

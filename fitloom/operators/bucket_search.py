@@ -33,6 +33,7 @@ CROWDED_BUCKET_ROWS = 2048
 # Cosines computed at a time: few enough to stay in the processor's cache.
 _COSINES_PER_PRODUCT = 1 << 16
 _PAIRS_PER_BATCH = 1 << 16
+_ROWS_HASHED_AT_ONCE = 1 << 12
 _PIVOT_DISTANCES_AT_ONCE = 1 << 22
 # More than the rounding error of a few distances that are derived from cosines near 1.
 _CHORD_SLACK = 5e-7
@@ -109,20 +110,33 @@ def _close(units: Rows, buckets: Iterable[tuple[np.ndarray, np.ndarray]], thresh
         yield tuple(map(np.concatenate, zip(*held)))
 
 
+def _in_id_order(batches: Iterator[pa.RecordBatch], kind: type[Rows]) -> tuple[pa.Table, Rows]:
+    """Members and their vectors. Each batch is let go as it is read, so no vector is held more than twice."""
+    fields, parts = [], []
+    for batch in batches:
+        parts.append(kind.unpack(batch["packed"].to_numpy(False)))
+        # The other columns are copied, because they share their memory with the packed vectors.
+        fields.append(batch.drop_columns("packed").take(np.arange(len(batch))))
+    members, rows = pa.Table.from_batches(fields), kind.stacked(parts)
+    parts.clear()
+    order = np.argsort(members["id"].to_numpy(), kind="stable")
+    return members.take(order), rows[order]
+
+
 class _Tile:
     """The members of one tile as arrays in id order, so that comparing positions compares ids."""
 
-    def __init__(self, members: pa.Table, tables: HashTables) -> None:
-        members = members.sort_by("id")
-        self.tables, self.table_no = tables, members["table_no"][0].as_py()
-        self.ids, self.members = members["id"].to_numpy(), members.drop_columns("packed")
-        self.seekers, self.offers = (np.flatnonzero(members[role].to_numpy()) for role in ("seeks", "offers"))
-        self.rows = tables.kind.unpack(members["packed"].to_numpy())
+    def __init__(self, batches: Iterator[pa.RecordBatch], tables: HashTables) -> None:
+        self.members, self.rows = _in_id_order(batches, tables.kind)
+        self.tables, self.table_no = tables, self.members["table_no"][0].as_py()
+        self.ids = self.members["id"].to_numpy()
+        self.seekers, self.offers = (np.flatnonzero(self.members[role].to_numpy()) for role in ("seeks", "offers"))
         self.units = unit_rows(self.rows)
 
     @cached_property
     def sides(self) -> Sides:
-        return self.tables.sides(self.rows, self.table_no)
+        parts = np.array_split(np.arange(len(self.rows)), 1 + len(self.rows) // _ROWS_HASHED_AT_ONCE)
+        return Sides(*map(np.concatenate, zip(*(self.tables.sides(self.rows[some], self.table_no) for some in parts))))
 
     def buckets(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each bucket, the seekers that probe it and its offers."""
@@ -166,7 +180,7 @@ def _search_tiles(
     members: DataFrame, tables: HashTables, tile_rows: int, search: Callable[[_Tile], Iterator[_Pairs]]
 ) -> DataFrame:
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = _Tile(pa.Table.from_batches(batches), tables)
+        tile = _Tile(batches, tables)
         for a, b, distances in search(tile):
             yield pa.record_batch({"seeker_id": tile.ids[a], "offer_id": tile.ids[b], "distance": distances})
 

@@ -1,15 +1,17 @@
 """Hyperplane hashing and the searches built on it, against comparing all pairs in numpy."""
 
+import tracemalloc
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import DenseRows
-from fitloom.operators.bucket_search import NearestOffers
-from fitloom.operators.hyperplanes import drawn_entries
+from fitloom.operators.bucket_search import NearestOffers, _Tile
+from fitloom.operators.hyperplanes import HashTables, Planes, drawn_entries
 from fitloom.plans import hashing
 from fitloom.plans.hashing import HyperplaneLsh, HyperplaneLshModel, cosine_distance, draw_planes, hash_distance
 from fitloom.streaming.jobs import stream_lsh_matches
@@ -257,6 +259,25 @@ def test_a_crowd_of_close_vectors_gets_its_exact_neighbours(spark):
     assert found_pairs(found) == pytest.approx(expected, abs=2e-9)
 
 
+def test_a_tile_holds_its_vectors_only_about_twice():
+    vectors, arrow_bytes = np.random.default_rng(0).normal(size=(50_000, 32)), []
+
+    def batches():
+        for ids in np.split(np.arange(len(vectors))[::-1], 25):
+            roles = dict.fromkeys(("seeks", "offers"), ids >= 0)
+            yield pa.record_batch({"id": ids, "table_no": 0 * ids, "packed": DenseRows(vectors[ids]).pack(), **roles})
+            arrow_bytes.append(pa.total_allocated_bytes())
+
+    next(batches())
+    tracemalloc.start()
+    tile = _Tile(batches(), HashTables(Planes(8, 32), 8, 3))
+    assert tile.sides.signs.shape == (len(vectors), 8)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(tile.rows.values, vectors) and np.array_equal(tile.ids, np.arange(len(vectors)))
+    assert peak + np.ptp(arrow_bytes) < 2.5 * vectors.nbytes
+
+
 def test_jumping_gives_the_draws_that_stepping_gives():
     state, halves = 7 ^ 25214903917, []
     for _ in range(6000):
