@@ -12,18 +12,19 @@ from fitloom.operators.skew import per_key
 from fitloom.sources.schemas import SEARCH_ROLLOUTS
 
 
-def node_visits(rollouts: DataFrame) -> DataFrame:
+def node_visits(rollouts: DataFrame, has_copies: bool = True) -> DataFrame:
     """One row per distinct complete rollout and node that it passes.
 
     A node is its ``node_path`` and ``depth``, from the root at 0. ``gain`` is the outcome from that node's side and
-    ``next_cell`` is where the rollout went on, null where it stopped.
+    ``next_cell`` is where the rollout went on, null where it stopped. Rollouts that are known to be distinct need no
+    ``rollout_id``, and are taken as they are if ``has_copies`` is false.
     """
     n_cells, depth, outcome = F.array_size("cells"), F.col("depth"), F.col("outcome").cast("bigint")
+    complete = rollouts.where(outcome.isNotNull() & F.forall("cells", F.isnotnull))
+    if has_copies:
+        complete = complete.select("rollout_id", "search_id", "cells", "outcome").distinct()
     return (
-        rollouts.where(outcome.isNotNull() & F.forall("cells", F.isnotnull))
-        .select("rollout_id", "search_id", "cells", "outcome")
-        .distinct()
-        .withColumn("names", F.col("cells").cast("array<string>"))
+        complete.withColumn("names", F.col("cells").cast("array<string>"))
         .withColumn("depth", F.explode(F.sequence(F.lit(0), n_cells)))
         .select(
             "search_id",

@@ -15,11 +15,13 @@ import math
 from collections.abc import Sequence
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.action_values import QLearning
 from fitloom.operators.estimators import SAVED_STAGE
+from fitloom.operators.skew import per_key
 from fitloom.plans.agents import ALPHA, GAMMA, REPLAY_CAPACITY, STEP_ORDER, TRANSITION_COLUMNS, training_steps
 from fitloom.plans.blackjack import BEST_TOTAL, CARD_WEIGHTS, RESHUFFLE_BELOW
 from fitloom.plans.hashing import MATCH_DISTANCE, SAVED_INDEX_SCHEMA, HyperplaneLsh, HyperplaneLshModel
@@ -77,16 +79,26 @@ def stream_mean_reward(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_rollout_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge arriving rollouts into a stored table of the visits and summed outcomes of every search node."""
+    """Merge arriving rollouts into a stored table of the visits and summed outcomes of every search node.
+
+    A batch's new rollouts are shuffled by search and only then expanded into visits, which are summed where they are.
+    The visits of a search too large for a task are pre-aggregated instead.
+    """
     out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/rollout-stats-{uuid4().hex}"
     logged = stream_table(spark, f"{data_dir}/search_rollouts.parquet", SEARCH_ROLLOUTS, out_dir)
     rollouts = first_arrivals(logged.select("rollout_id", "search_id", "cells", "outcome"))
     keys, schema = ["search_id", "node_path"], "search_id bigint, node_path string, visits bigint, q bigint"
     nodes = BatchTable(spark, f"{out_dir}/nodes", schema, keys, combine={"visits": F.sum("visits"), "q": F.sum("q")})
 
+    def back_up(rows: DataFrame, hot: bool) -> DataFrame:
+        visits = node_visits(rows, has_copies=False)
+        return visits.groupBy(*keys).agg(F.count("*").alias("visits"), F.sum("gain").alias("q"))
+
     def add_visits(new: DataFrame, batch_id: int) -> None:
-        totals = node_visits(new).groupBy(*keys).agg(F.count("*").alias("visits"), F.sum("gain").alias("q"))
-        nodes.commit(totals, batch_id)
+        # Looking for hot searches reads the batch too, and must not update the stream's state a second time.
+        kept = new.drop("rollout_id").persist(StorageLevel.DISK_ONLY)
+        nodes.commit(per_key(kept, "search_id", back_up), batch_id)
+        kept.unpersist()
 
     drain(rollouts.writeStream.outputMode("update").foreachBatch(add_visits), out_dir)
     return nodes.finish()

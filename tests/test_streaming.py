@@ -1,6 +1,7 @@
 """Streaming results equal the batch definitions, however the rows are cut and wherever the job fails."""
 
 import os
+import re
 import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -23,8 +24,9 @@ from fitloom.streaming import jobs as streams
 from fitloom.streaming import jobs_sql as streams_sql
 from fitloom.streaming.sources import drain_in_order, first_arrivals, stream_files
 from fitloom.streaming.tables import BatchTable
+from tests import awkward_tables
 from tests.brute_force import agent_q_tables, assert_q_table
-from tests.support import assert_matches_sql, rows_of, stored_rows
+from tests.support import assert_matches_sql, recorded_plans, rows_of, stored_rows
 
 JOBS = {
     "mean reward": (streams.stream_mean_reward, "agent_steps", streams_sql.MEAN_REWARDS),
@@ -149,6 +151,35 @@ def test_an_inbox_may_start_empty_and_lose_its_old_files(spark, awkward, tmp_pat
     assert n_batches(tmp_path / "job") == 3
 
 
+def test_new_rollouts_are_shuffled_once_by_search_and_their_visits_never(spark, sample):
+    with recorded_plans() as plans:
+        streams.stream_rollout_stats(spark, sample)
+    assert len(plans) >= 3
+    for plan in plans:
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+        assert [re.findall(r"(\w+)#", columns) for columns in shuffled] == [["search_id", "cells", "outcome"]]
+
+
+@pytest.mark.parametrize("min_hot_rows", [0, 1000])
+def test_equal_rollouts_count_once_per_id_also_in_a_null_search(spark, tmp_path, configure, min_hot_rows):
+    configure({"spark.fitloom.minHotKeyRows": min_hot_rows})
+    # Made-up rollouts: an id, a search, the cells and the outcome.
+    twins, unnamed = [(1, 7, [4, 2], 1), (2, 7, [4, 2], 1)], [(3, None, [4], -1), (None, None, [4], -1)]
+    incomplete = [(4, 7, None, 1), (5, 7, [4, None], 1), (6, 8, [4], None)]
+    batches = [twins + twins + unnamed, incomplete + twins, unnamed + [(7, 7, [], 1), (1, 9, [], 0)]]
+    for batch in batches:
+        rows = [(rollout_id, search_id, "111", cells, won, None) for rollout_id, search_id, cells, won in batch]
+        deliver(awkward_tables.as_table("search_rollouts", rows), tmp_path / "search_rollouts.parquet")
+    assert rows_of(streams.stream_rollout_stats(spark, str(tmp_path))) == [
+        (7, "", 3, 3),
+        (7, "4", 2, -2),
+        (7, "4/2", 2, 2),
+        (9, "", 1, 0),
+        (None, "", 2, 2),
+        (None, "4", 2, -2),
+    ]
+
+
 def test_a_run_keeps_no_evicted_steps_and_no_finished_shoes(spark, sample, tmp_path):
     buffered = streams.stream_replay_buffer(spark, sample, f"{tmp_path}/a", capacity=20).count()
     n_cards = streams.stream_card_count(spark, sample, f"{tmp_path}/b").agg(F.sum("n_cards")).first()[0]
