Build blackjack_transitions from one shuffle of the cards

Symptom: blackjack_transitions wrote 81 MB and read 87 MB of shuffle for 9 MB of input (1,513,909 cards).
Evidence: The hands and the player's cards were two branches that each scanned and shuffled all cards (31 and 27 MB, holder and cause as strings), and both were shuffled again to be joined (11 MB). A hot table ran both branches too.
Fix: Settle and count each hand with windows on the rows of its cards, so that there is one branch and no join. Holder and cause become flags before the shuffle, and copies drop out in the sort that the windows need anyway. A hot table still merges its copies first and stays spread by hand.
Effect: at 1 GB of input CPU 386 -> 308 s, shuffle 0.84 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 638 -> 218 MB; at 6 GB of input CPU 927 -> 703 s, shuffle 5.05 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.42 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 1476 -> 638 MB; with hot keys, at 1 GB of input CPU 412 -> 324 s, shuffle 0.84 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 638 -> 218 MB.

@@ -4,9 +4,10 @@ Cards run from 1, an ace, to 10. Nothing here mixes tables, so all steps of a jo
 Only a table too large for a task is kept spread, by hand, and counted blockwise.
 """
 
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fitloom.operators.action_values import EDGE_COLUMNS, sweep_values
@@ -40,45 +41,66 @@ def _total_and_usable_ace(card_sum: Column, has_ace: Column) -> tuple[Column, Co
     return F.when(usable_ace, card_sum + 10).otherwise(card_sum).cast("int"), usable_ace
 
 
-def _distinct_cards(draws: DataFrame) -> DataFrame:
-    """Each dealt card once, with its counting ``weight``."""
-    return (
-        draws.withColumns({"is_player": F.col("holder") == "player", "is_double": F.col("cause") == "double"})
-        .select(*HAND_KEYS, "seq", "strategy", "face_up", "card", "left_before", "is_player", "is_double")
-        .dropDuplicates([*HAND_KEYS, "seq"])
-        .withColumn("weight", card_weight("card"))
-    )
+def _in_hand() -> WindowSpec:
+    """The cards of a hand in the order they were dealt. Whatever the table, a deck limits how many they are."""
+    return Window.partitionBy(*HAND_KEYS).orderBy("seq")
+
+
+def _per_table(draws: DataFrame, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Run ``compute`` as ``per_key`` does. Holder and cause become flags first, which are cheaper to shuffle."""
+    flagged = draws.withColumns({"is_player": F.col("holder") == "player", "is_double": F.col("cause") == "double"})
+    cards = flagged.select(*HAND_KEYS, "seq", "strategy", "face_up", "card", "left_before", "is_player", "is_double")
+    return per_key(cards, "table_id", compute)
+
 
+def _distinct_cards(draws: DataFrame, by_sorting: bool = False) -> DataFrame:
+    """Each dealt card once, with its counting ``weight``.
 
-def _settled_hands(cards: DataFrame) -> DataFrame:
+    An aggregate merges copies before any shuffle. Rows that are shuffled already and need sorting anyway can lose
+    their copies ``by_sorting``, which spares its hash tables.
+    """
+    if by_sorting:
+        is_copy = F.row_number().over(_in_hand()) > F.rank().over(_in_hand())
+        cards = draws.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
+    else:
+        cards = draws.dropDuplicates([*HAND_KEYS, "seq"])
+    return cards.withColumn("weight", card_weight("card"))
+
+
+def _settled_hands(cards: DataFrame, per_card: bool = False) -> DataFrame:
     """One row per hand of distinct cards, with both totals, its reward and what it adds to the count.
 
     A hand ``is_whole`` if both sides hold two or more cards and none is unread; otherwise its reward is null. A bust
     loses even if the dealer busts too. Face-down cards are counted when they are turned, which never happens after the
-    player busts.
+    player busts. With ``per_card`` every card keeps its row, and gets the columns of its hand.
     """
-    card, is_player, sides = F.col("card"), F.col("is_player"), []
+    card, is_player = F.col("card"), F.col("is_player")
+    aggregates = {
+        "strategy": F.min_by("strategy", "seq"),
+        "dealer_card": F.min_by(card, F.when(~is_player, F.col("seq"))),
+        "all_read": F.bool_and(card.isNotNull()),
+        "doubled": F.bool_or("is_double"),
+        "fresh_deck": F.bool_or(F.col("left_before") < RESHUFFLE_BELOW),
+        "face_up_weight": F.sum(F.when(F.col("face_up"), F.col("weight")).otherwise(0.0)),
+        "full_weight": F.sum("weight"),
+    }
     for side, holds in (("player", is_player), ("dealer", ~is_player)):
-        sides += [
-            F.count_if(holds).alias(f"{side}_cards"),
-            F.coalesce(F.sum(F.when(holds, card)), F.lit(0)).alias(f"{side}_sum"),
-            F.bool_or(holds & card.eqNullSafe(1)).alias(f"{side}_ace"),
-        ]
-    hands = cards.groupBy(*HAND_KEYS).agg(
-        *sides,
-        F.coalesce(F.min_by("strategy", "seq"), F.lit("unknown")).alias("strategy"),
-        F.min_by(card, F.when(~is_player, F.col("seq"))).alias("dealer_card"),
-        F.bool_and(card.isNotNull()).alias("all_read"),
-        F.bool_or("is_double").alias("doubled"),
-        (F.min("left_before") < RESHUFFLE_BELOW).alias("fresh_deck"),
-        F.sum(F.when(F.col("face_up"), F.col("weight")).otherwise(0.0)).alias("face_up_weight"),
-        F.sum("weight").alias("full_weight"),
-    )
+        aggregates |= {
+            f"{side}_cards": F.count_if(holds),
+            f"{side}_sum": F.sum(F.when(holds & card.isNotNull(), card).otherwise(0)),
+            f"{side}_ace": F.bool_or(holds & card.eqNullSafe(1)),
+        }
+    if per_card:
+        whole_hand = _in_hand().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        hands = cards.withColumns({name: aggregate.over(whole_hand) for name, aggregate in aggregates.items()})
+    else:
+        hands = cards.groupBy(*HAND_KEYS).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
     player_total, usable_ace = _total_and_usable_ace(F.col("player_sum"), F.col("player_ace"))
     dealer_total, _ = _total_and_usable_ace(F.col("dealer_sum"), F.col("dealer_ace"))
     scored = hands.withColumns(
         {
+            "strategy": F.coalesce("strategy", F.lit("unknown")),
             "player_total": player_total,
             "dealer_total": dealer_total,
             "usable_ace": usable_ace,
@@ -104,10 +126,15 @@ def _settled_hands(cards: DataFrame) -> DataFrame:
     )
 
 
-def _with_running_count(hands: DataFrame, kept: list[str], hot: bool) -> DataFrame:
-    """Each hand's ``shoe_no`` and the shoe's card count before and after it, with the ``kept`` columns."""
-    narrow = hands.select(*HAND_KEYS, "counted_weight", "fresh_deck", *kept)
-    return restarting_sum(narrow, ["table_id"], ["hand_no"], "counted_weight", F.col("fresh_deck"), hot).select(
+def _with_running_count(hands: DataFrame, kept: list[str], hot: bool, within: Sequence[str] = ()) -> DataFrame:
+    """Each hand's ``shoe_no`` and the shoe's card count before and after it, with the ``kept`` columns.
+
+    A hand may come as several rows in the order of ``within``, if only the first has its ``fresh_deck`` and only the
+    last its ``counted_weight``. All of them then get its ``count_before``.
+    """
+    order = ["hand_no", *within]
+    narrow = hands.select("table_id", *order, "counted_weight", "fresh_deck", *kept)
+    return restarting_sum(narrow, ["table_id"], order, "counted_weight", F.col("fresh_deck"), hot).select(
         *HAND_KEYS,
         F.col("segment_no").alias("shoe_no"),
         (F.col("segment_sum") - F.col("counted_weight")).alias("count_before"),
@@ -122,16 +149,33 @@ def _decisions(draws: DataFrame, hot: bool) -> DataFrame:
     Each card after the player's second shows a decision to hit or double on the cards before it. The last card also
     brings the decision to stand, unless the hand ended in a bust or a double. The ``next_`` columns tell what was held
     and counted once the action was taken.
+
+    Hands are settled and counted on the rows of their cards, so the cards are read and shuffled once, without a join.
     """
-    cards = _distinct_cards(draws)
-    n_decisions = F.col("player_cards") - F.when(F.col("is_bust") | F.col("doubled"), 2).otherwise(1)
-    hands = _settled_hands(cards).withColumn("n_decisions", n_decisions)
-    counted = _with_running_count(hands, ["reward", "dealer_card", "n_decisions"], hot)
+    cards = _distinct_cards(draws).repartition(*HAND_KEYS) if hot else _distinct_cards(draws, by_sorting=True)
+    # A hand that is not whole has no decisions, but keeps one row, because it still moves the count.
+    is_needed = F.when(F.col("is_whole"), F.col("is_player")).otherwise(F.row_number().over(_in_hand()) == 1)
+    drawn = _settled_hands(cards, per_card=True).withColumn("is_needed", is_needed).where("is_needed")
 
-    card, weight, is_ace = F.col("card"), F.col("weight"), (F.col("card") == 1).cast("int")
-    drawn = cards.where(F.col("is_player") & card.isNotNull()).select(*HAND_KEYS, "seq", "card", "weight", "is_double")
+    card, weight, is_ace = F.col("card"), card_weight("card"), (F.col("card") == 1).cast("int")
     amounts = {"n_cards": F.lit(1), "card_sum": card, "n_aces": is_ace, "weight_sum": weight}
     n_cards, card_sum, n_aces, weight_sum = map(F.col, amounts)
+    is_last = n_cards == F.col("n_cards_total")
+    held = (
+        running_sums(drawn, HAND_KEYS, ["seq"], amounts, hot=False)
+        .where((n_cards >= 2) | is_last)
+        .withColumns(
+            {
+                "is_last": is_last,
+                "n_decisions": F.col("player_cards") - F.when(F.col("is_bust") | F.col("doubled"), 2).otherwise(1),
+                "fresh_deck": F.col("fresh_deck") & (n_cards <= 2),
+                "counted_weight": F.when(is_last, F.col("counted_weight")).otherwise(0.0),
+            }
+        )
+    )
+    kept = ["card", "is_double", "is_last", *amounts, "reward", "dealer_card", "n_decisions"]
+    counted = _with_running_count(held, kept, hot, within=["seq"]).dropna(subset=[*HAND_KEYS, "reward"])
+
     to_draw = F.struct(
         (n_cards - 3).alias("decision_no"),
         (card_sum - card).alias("held_sum"),
@@ -140,25 +184,20 @@ def _decisions(draws: DataFrame, hot: bool) -> DataFrame:
         F.when(F.col("is_double"), DOUBLE).otherwise(HIT).alias("action_no"),
     )
     to_stand = F.struct(
-        F.when(n_cards == F.col("n_cards_total"), n_cards - 2).alias("decision_no"),
+        F.when(F.col("is_last"), n_cards - 2).alias("decision_no"),
         card_sum.alias("held_sum"),
         (n_aces > 0).alias("held_ace"),
         weight_sum.alias("held_weight"),
         F.lit(STAND).alias("action_no"),
     )
-    choices = (
-        running_sums(drawn, HAND_KEYS, ["seq"], amounts, hot)
-        .select(*HAND_KEYS, card_sum, n_aces, weight_sum, F.inline(F.array(to_draw, to_stand)))
-        .where(F.col("decision_no") >= 0)
-    )
 
     total, usable_ace = _total_and_usable_ace(F.col("held_sum"), F.col("held_ace"))
     next_total, next_usable_ace = _total_and_usable_ace(card_sum, n_aces > 0)
     count_before_player = F.col("count_before") + card_weight("dealer_card")
     done = F.col("decision_no") == F.col("n_decisions") - 1
     return (
-        choices.join(counted.where(F.col("reward").isNotNull()), HAND_KEYS)
-        .where(F.col("decision_no") < F.col("n_decisions"))
+        counted.select("*", F.inline(F.array(to_draw, to_stand)))
+        .where(F.col("decision_no").between(0, F.col("n_decisions") - 1))
         .select(
             *HAND_KEYS,
             F.col("decision_no").cast("int"),
@@ -179,7 +218,7 @@ def _decisions(draws: DataFrame, hot: bool) -> DataFrame:
 def blackjack_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score both sides of every whole hand and settle it, with naturals and doubling."""
     draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
-    hands = per_key(draws, "table_id", lambda rows, hot: _settled_hands(_distinct_cards(rows)))
+    hands = _per_table(draws, lambda rows, hot: _settled_hands(_distinct_cards(rows)))
     scores = ["player_total", "dealer_total", "usable_ace", "is_bust", "is_natural", "doubled"]
     return hands.where(F.col("is_whole")).select(*HAND_KEYS, *scores, "reward")
 
@@ -192,7 +231,7 @@ def blackjack_strategy_value(spark: SparkSession, data_dir: str, out_dir: str |
     """
     run_dir = next_version(spark, out_dir or f"{ensure_checkpoint_dir(spark)}/blackjack-{uuid4().hex}")
     draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
-    hands = per_key(draws, "table_id", lambda rows, hot: _settled_hands(_distinct_cards(rows)))
+    hands = _per_table(draws, lambda rows, hot: _settled_hands(_distinct_cards(rows)))
 
     reward = F.col("reward")
     left_out = F.when(~F.col("is_whole"), F.struct(*HAND_KEYS, "player_cards", "dealer_cards", "all_read"))
@@ -215,7 +254,7 @@ def blackjack_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_cards(rows: DataFrame, hot: bool) -> DataFrame:
         return _with_running_count(_settled_hands(_distinct_cards(rows)), [], hot)
 
-    return per_key(draws, "table_id", count_cards)
+    return _per_table(draws, count_cards)
 
 
 def blackjack_count_edge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +265,7 @@ def blackjack_count_edge(spark: SparkSession, data_dir: str) -> DataFrame:
         return _with_running_count(_settled_hands(_distinct_cards(rows)), ["strategy", "reward"], hot)
 
     return (
-        per_key(draws, "table_id", count_cards)
+        _per_table(draws, count_cards)
         .where(F.col("reward").isNotNull())
         .groupBy("strategy", F.floor("count_before").cast("int").alias("count_level"))
         .agg(F.count("*").alias("n_hands"), F.avg("reward").alias("mean_reward"))
@@ -236,7 +275,7 @@ def blackjack_count_edge(spark: SparkSession, data_dir: str) -> DataFrame:
 def blackjack_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every decision of the player from the cards, with its counting state, action and reward."""
     draws = spark.read.schema(CARD_DRAWS).parquet(f"{data_dir}/card_draws.parquet")
-    return per_key(draws, "table_id", _decisions).drop("next_total", "next_usable_ace", "next_count")
+    return _per_table(draws, _decisions).drop("next_total", "next_usable_ace", "next_count")
 
 
 def blackjack_counting_strategy(spark: SparkSession, data_dir: str, min_decisions: int = MIN_DECISIONS) -> DataFrame:
@@ -256,7 +295,7 @@ def blackjack_counting_strategy(spark: SparkSession, data_dir: str, min_decision
     action, n, pooled_n, in_state = F.col("action_no"), F.col("n"), F.col("pooled_n"), Window.partitionBy(*state)
     ensure_checkpoint_dir(spark)
     edges = (
-        per_key(draws, "table_id", _decisions)
+        _per_table(draws, _decisions)
         .withColumns({"state_key": state_key, "next_state_key": next_state_key, "next_actions": F.lit(0)})
         .groupBy(*state, F.floor("card_count").cast("int").alias("count_level"), *EDGE_COLUMNS)
         .agg(F.count("*").alias("n_steps"), F.sum("reward").alias("reward_sum"))

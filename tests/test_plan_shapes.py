@@ -22,6 +22,7 @@ def full_scan_descriptions(configure):
         (plates.plate_quad_rectify, 0),
         (regression.linreg_fit_per_dataset, 1),
         (blackjack.blackjack_running_count, 1),
+        (blackjack.blackjack_transitions, 1),
         (agents.greedy_policy, 1),
         (agents.reward_curve, 1),
         (boards.board_own_transitions, 1),
@@ -32,6 +33,12 @@ def test_shuffles_without_hot_keys(spark, sample, job, n_shuffles):
     assert final_plan(job(spark, sample)).count("+- Exchange ") == n_shuffles
 
 
+def test_decisions_come_from_one_scan_whose_words_are_not_shuffled(spark, sample):
+    plan = final_plan(blackjack.blackjack_transitions(spark, sample))
+    assert plan.count("FileScan") == 1
+    assert not re.search(r"Join|holder#|cause#", plan.partition("+- Exchange ")[0])
+
+
 @pytest.mark.parametrize(
     ("job", "pushed", "unread"),
     [

@@ -8,7 +8,7 @@ import pytest
 
 from fitloom.plans import agents, blackjack, boards, landmarks, plates, searches, training
 from tests import awkward_tables
-from tests.support import rows_of
+from tests.support import LIKE_LARGE_TABLES, rows_of
 
 ALPHABET = "0123456789ABCEHKMOPTXY"
 
@@ -60,6 +60,25 @@ def test_blackjack_from_cards_to_counts_and_decisions(spark, tables):
     ]
 
 
+@pytest.mark.parametrize("min_hot_rows", [0, 1000])
+def test_hands_without_decisions_still_move_the_count(spark, tables, configure, min_hot_rows):
+    configure({**LIKE_LARGE_TABLES, "spark.fitloom.minHotKeyRows": min_hot_rows})
+    unnumbered, unread = hand(None, 52, [2, 3], [4, 5]), hand(1, 48, [10, None], [6, 10])
+    hits_twice, dealer_alone = hand(2, 44, [5, 6, 2, 8], [10, 7]), hand(3, 14, [], [3])
+    doubled_at_once = [{**card, "cause": "double"} for card in hand(4, 51, [4, 7], [8, 9])]
+    stands = hand(5, 47, [10, 9], [2, 10, 8])
+    no_table = [{**card, "table_id": None} for card in stands]
+    logged = unnumbered + unread + hits_twice + dealer_alone + doubled_at_once + stands + no_table
+    data = tables(card_draws=logged[::-1] + hits_twice + dealer_alone)
+    # The count is 4 - 1 before hand 2, and 1 + 1 since the reshuffle before hand 5.
+    assert rows_of(blackjack.blackjack_transitions(spark, data)) == [
+        (1, 2, 0, 11, False, 10, 4.5, 1, 0.0, False),
+        (1, 2, 1, 13, False, 10, 5.0, 1, 0.0, False),
+        (1, 2, 2, 21, False, 10, 5.0, 0, 1.0, True),
+        (1, 5, 0, 19, False, 2, 1.0, 0, -1.0, True),
+    ]
+
+
 def test_counting_advice_is_pooled_unless_a_count_proves_otherwise(spark, tables):
     # Sixteen against a ten is at count -1 as 10 + 6, and at count 1 as 4 + 4 + 8.
     stands_win, hits_bust = [([10, 6], [10, 6, 10])] * 90, [([10, 6, 10], [10, 9])] * 12
